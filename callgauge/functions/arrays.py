@@ -1,0 +1,85 @@
+"""Small combinators for nested columns."""
+
+import json
+from collections.abc import Callable, Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once and hand it to `body`. Inside lambdas Spark shares no common subexpressions."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def settled(value: Column) -> Column:
+    """`value`, as a new column that the optimizer cannot inline into later filters and Python calls."""
+    return F.explode(F.array(value))
+
+
+def record(**fields: Column | str) -> Column:
+    """A struct with the given fields; a string names a column."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
+def or_empty(items: Column | str) -> Column:
+    """The array, or an empty one in place of null."""
+    return F.coalesce(items, F.array())
+
+
+def length_of(items: Column | str) -> Column:
+    """The number of items; 0 for null."""
+    return F.coalesce(F.array_size(items), F.lit(0))
+
+
+def first_of(items: Column | str, pick: Callable[..., Column]) -> Column:
+    """The first non-null value that `pick` gives for an item (and, if it asks, the item's position)."""
+    return F.get(F.array_compact(F.transform(items, pick)), 0)
+
+
+def flat_map(items: Column | str, expand: Callable[[Column], Column]) -> Column:
+    """The arrays that `expand` gives for the items, joined in order. Null arrays add nothing."""
+    return F.flatten(F.array_compact(F.transform(items, lambda item: expand(item))))
+
+
+def is_true(condition: Column | str) -> Column:
+    """The condition, with null read as false."""
+    return F.equal_null(condition, F.lit(True))
+
+
+def classify(value: Column, classes: Mapping[str, Iterable[str]], default: str | None = None) -> Column:
+    """The name of the class that lists `value`, else `default`."""
+    pairs = ", ".join(f"'{member}', '{name}'" for name, members in classes.items() for member in members)
+    return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), value), F.lit(default))
+
+
+def value_counts(items: Column | str) -> Column:
+    """The distinct items of an array, sorted, as structs of `value` and `count`."""
+
+    def runs(ordered: Column) -> Column:
+        def run(ends: Column) -> Column:
+            return F.transform(
+                ends, lambda end, n: record(value=F.get(ordered, end), count=end - F.coalesce(F.get(ends, n - 1), F.lit(-1)))
+            )
+
+        return let(F.array_compact(F.transform(ordered, lambda item, n: F.when(~F.equal_null(item, F.get(ordered, n + 1)), n))), run)
+
+    return let(F.sort_array(items), runs)
+
+
+def as_set(texts: Column) -> Column:
+    """Strings as a set in which each repeat is told apart by a numbered suffix.
+
+    `array_intersect` of two such sets keeps each string as often as the side with fewer has it.
+    """
+
+    def occurrences(counted: Column) -> Column:
+        numbers = F.sequence(F.lit(1), counted["count"])
+        return F.transform(numbers, lambda number: F.concat_ws("\n", counted["value"], number.cast("string")))
+
+    return flat_map(value_counts(texts), occurrences)
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested Python value as one literal, however many items it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

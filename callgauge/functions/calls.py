@@ -1,0 +1,106 @@
+"""Columns that turn raw replies into typed calls, batch by batch over Arrow."""
+
+import json
+from collections.abc import Callable
+from functools import cache
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from callgauge.functions.call_syntax import loads, read_calls
+
+DECODED = """struct<status: string,
+    calls: array<struct<name: string, args: array<struct<param: string, kind: string, value: string>>>>>"""
+
+_KINDS = {str: "string", int: "integer", float: "float", bool: "boolean", list: "list", dict: "dict"}
+
+
+def _per_distinct(convert: Callable[..., Any], result_type: str, *columns: Column | str) -> Column:
+    """Apply `convert` once per distinct combination of values in a batch; models often reply alike."""
+    data_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(data_type)
+
+    def run(*arrays: pa.Array) -> pa.Array:
+        return pa.array(list(map(cache(convert), *(array.to_pylist() for array in arrays))), arrow_type)
+
+    return F.arrow_udf(run, data_type)(*columns)
+
+
+def _storable(text: str) -> str:
+    """Escape lone surrogates, which a JSON or Python escape can produce but UTF-8 cannot hold."""
+    return text if text.isascii() else text.encode("utf-8", "backslashreplace").decode()
+
+
+def _compact(value: Any) -> str:
+    if isinstance(value, (list, dict)):
+        # The round trip turns keys of other kinds into strings, so that they can be sorted.
+        value = json.loads(json.dumps(value))
+    return _storable(json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True))
+
+
+def _decode(result: str | None, syntax: str | None, tagged: bool) -> tuple | None:
+    if syntax is None:
+        return None
+    status, calls = read_calls(loads(result), syntax, tagged)
+    try:
+        return status, calls and [
+            (_storable(name), [(_storable(k), _KINDS.get(type(v), "null"), _compact(v)) for k, v in args.items()])
+            for name, args in calls
+        ]
+    except (ValueError, RecursionError):
+        return "failed", None
+
+
+def _source(value: Any) -> str:
+    if not isinstance(value, dict):
+        return repr(value)
+    if len(value) == 1 and isinstance(*value.values(), dict):
+        return _call_source(*value, *value.values())
+    return "{" + ", ".join(f"{key!r}: {_source(item)}" for key, item in value.items()) + "}"
+
+
+def _call_source(name: str, arguments: dict) -> str:
+    return f"{name}({', '.join(f'{param}={_source(value)}' for param, value in arguments.items())})"
+
+
+def _render(result: str | None, syntax: str, tagged: bool) -> list[str]:
+    try:
+        return [_storable(_call_source(*call)) for call in read_calls(loads(result), syntax, tagged)[1] or []]
+    except (ValueError, RecursionError):
+        return []
+
+
+def _last_chat_step(result: str | None, syntax: str) -> int | None:
+    match loads(result):
+        case [list(steps)]:
+            return next((n for n in reversed(range(len(steps))) if not read_calls(steps[n], syntax)[1]), None)
+    return None
+
+
+def decode(result: Column | str, syntax: Column | str, tagged: Column | str) -> Column:
+    """The `status` and typed `calls` of a reply; each value is compact JSON. Null where `syntax` is null."""
+    return _per_distinct(_decode, DECODED, result, syntax, tagged)
+
+
+def render(result: Column | str, syntax: Column | str, tagged: Column | str) -> Column:
+    """The calls of a reply as Python source, whatever syntax they came in."""
+    return _per_distinct(_render, "array<string>", result, syntax, tagged)
+
+
+def last_chat_step(result: Column | str, syntax: Column | str) -> Column:
+    """The position of the last step without a call in a conversation of one turn."""
+    return _per_distinct(_last_chat_step, "int", result, syntax)
+
+
+def describe_json(text: Column | str) -> Column:
+    """The `kind` and compact `value` of a JSON text, written like the arguments of decoded calls."""
+
+    def describe(raw: str) -> tuple[str, str]:
+        value = loads(raw)
+        return _KINDS.get(type(value), "null"), _compact(value)
+
+    return _per_distinct(describe, "struct<kind: string, value: string>", text)

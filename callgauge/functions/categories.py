@@ -1,0 +1,83 @@
+"""What the names of entries, categories and datasets say about them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import classify
+
+FORMAT_CATEGORY = "format_sensitivity"
+
+# Categories that older runs still hold results for, but that are no longer scored.
+RETIRED_CATEGORIES = r"^(exec_.*|rest|sql|chatable)$"
+
+
+def has(name: Column | str, *parts: str) -> Column:
+    """Whether a name contains any of `parts`."""
+    found = F.contains(name, F.lit(parts[0]))
+    return found | has(name, *parts[1:]) if parts[1:] else found
+
+
+def is_prerequisite(category: Column | str) -> Column:
+    """Conversations that only fill a memory store; they are run but never scored."""
+    return has(category, "prereq")
+
+
+def is_multi_turn(category: Column | str) -> Column:
+    """Conversations that are judged by their tool state and outputs."""
+    return has(category, "multi_turn")
+
+
+def is_agentic(category: Column | str) -> Column:
+    """Web-search and memory entries, which are judged by their final chat message."""
+    return has(category, "web_search", "memory")
+
+
+def is_single_turn(category: Column | str) -> Column:
+    """Entries with one reply, which is judged by the calls in it."""
+    return ~has(category, "multi_turn", "web_search", "memory")
+
+
+def is_relevance(category: Column | str) -> Column:
+    """Entries that only ask whether the model calls at all, irrelevance included."""
+    return has(category, "relevance")
+
+
+def category_of(entry_id: Column | str) -> Column:
+    """The category that an entry id spells out: its head up to any colon, less the trailing index."""
+    name = F.regexp_extract(entry_id, r"\A([^:]*)_", 1)
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit("unknown"))
+
+
+def _named_section(category: Column | str) -> Column:
+    return F.coalesce(*(F.when(has(category, name), name) for name in (FORMAT_CATEGORY, "live", "multi_turn")))
+
+
+def section_of(category: Column | str) -> Column:
+    """The part of the test set that a category belongs to."""
+    return F.coalesce(_named_section(category), F.when(is_agentic(category), "agentic"), F.lit("non_live"))
+
+
+def folder_of(category: Column | str) -> Column:
+    """Where a category's results are kept: by section, and for memory also by backend."""
+    backend = F.replace(F.substr(category, F.lit(len("memory_") + 1)), F.lit("_prereq"))
+    return F.coalesce(
+        _named_section(category),
+        F.when(F.startswith(category, F.lit("memory_")), F.concat(F.lit("agentic/memory/"), backend)),
+        F.when(has(category, "web_search"), "agentic"),
+        F.lit("non_live"),
+    )
+
+
+def model_folder(model: Column | str) -> Column:
+    """A model's name as a folder name."""
+    return F.translate(model, "/", "_")
+
+
+def category_language(category: Column | str) -> Column:
+    """The programming language that a category's name mentions; Python by default."""
+    return F.when(has(category, "javascript"), "javascript").when(has(category, "java"), "java").otherwise("python")
+
+
+def dataset_language(dataset: Column | str) -> Column:
+    """The language in which a dataset's functions are declared and called."""
+    return classify(dataset, {"java": ["simple_java"], "javascript": ["simple_javascript"]}, "python")

@@ -1,0 +1,62 @@
+"""Editing JSON text without disturbing it.
+
+VARIANT sorts keys and prints 1.0 as 1, so it cannot write a document back. Jobs therefore work out their
+edits as Spark columns, and this helper only applies them.
+"""
+
+import json
+from functools import reduce
+from operator import getitem
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import record, settled
+
+
+def edit(action: str, position: Column, path: Column, text: Column | None = None) -> Column:
+    """One change to the member at `path` within the item at `position` of a JSON array.
+
+    The actions: `set` makes it the string `text`; `drop` removes it; `rename` gives it the key `text` or,
+    within a list, replaces the items equal to the last step; `describe` removes it and appends `text` and
+    its JSON to the description beside it.
+    """
+    text = F.lit("") if text is None else text
+    return record(action=F.lit(action), position=position, path=path, text=text)
+
+
+def _apply(items: list, action: str, position: int, path: list[str], text: str) -> None:
+    *steps, key = path
+    holder = reduce(getitem, steps, items[position])
+    if action == "set":
+        holder[key] = text
+    elif action == "drop":
+        holder.pop(key, None)
+    elif action == "describe":
+        holder["description"] += text + json.dumps(holder.pop(key))
+    elif isinstance(holder, list):
+        holder[:] = [text if item == key else item for item in holder]
+    else:
+        renamed = {text if name == key else name: value for name, value in holder.items()}
+        holder.clear()
+        holder.update(renamed)
+
+
+def _edited(text: str | None, edits: list[dict] | None) -> str | None:
+    if not edits:
+        return text
+    items = json.loads(text)
+    for change in edits:
+        _apply(items, **change)
+    return json.dumps(items)
+
+
+def apply_edits(rows: DataFrame, column: str, edits: Column) -> DataFrame:
+    """Apply an array of `edit`s to the JSON array in `column`. Without edits, the text stays untouched."""
+
+    def run(texts: pa.Array, changes: pa.Array) -> pa.Array:
+        return pa.array(map(_edited, texts.to_pylist(), changes.to_pylist()), pa.string())
+
+    edited = F.arrow_udf(run, "string")(column, "_edits")
+    return rows.withColumn("_edits", settled(edits)).withColumn(column, edited).drop("_edits")

@@ -1,0 +1,150 @@
+"""Java and JavaScript source literals as JSON text.
+
+Models pass such arguments as strings (`"new int[]{1, 2}"`). The parameter's declared type `tag`, and
+`item_tag` for collections, say how to read them. Text that does not fit its type stays a string.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import let
+from callgauge.functions.json_values import quoted
+from callgauge.functions.text import captured, find_all, fits, strip
+
+_INTEGER = r"-?\d+"
+_FRACTION = rf"{_INTEGER}(?:\.\d+)?"
+_DOUBLE = rf"{_FRACTION}(?:[eE][+-]?\d+)?"
+
+# The form of a scalar literal by type tag; `untyped` is for values inside maps and nested lists.
+_JAVA_SCALARS = {
+    "byte": _INTEGER,
+    "short": _INTEGER,
+    "integer": _INTEGER,
+    "long": f"{_INTEGER}[lL]",
+    "double": _DOUBLE,
+    "float": f"{_DOUBLE}[fF]",
+    "boolean": "true|false",
+    "untyped": f"true|false|{_INTEGER}[lL]|{_DOUBLE}[fF]?",
+}
+_JS_SCALARS = {
+    "integer": _INTEGER,
+    "float": _FRACTION,
+    "Bigint": f"{_INTEGER}n",
+    "Boolean": "true|false",
+    "untyped": f"true|false|{_FRACTION}",
+}
+_INITIALIZER = r"\s*\(\s*\)(?:\s*\{\s*\{(.*)\}\s*\})?"
+_JS_STRING = r"""(?=".*"\z|'.*'\z).(.*)."""
+_BRACKETED = r"\[([^\[\]]*)\]"
+
+
+def _scalar(text: Column, tag: Column, forms: dict[str, str]) -> Column:
+    """A number or boolean that has the form of its tag, else null."""
+    tagged_forms = "|".join(f"{name}:(?:{form})" for name, form in forms.items())
+    number = F.regexp_replace(text, r"[lLfFn]$|^-(?=0+[lLn]?$)|(?<![\d.eE+])0+(?=\d)", "")
+    is_float = tag.isin("float", "double") | text.rlike(r"\d[.eEfF]")
+    value = F.when(is_float, text.try_cast("double").cast("string")).otherwise(number)
+    return F.when(fits(F.concat_ws(":", tag, text), tagged_forms), F.replace(value, F.lit("Infinity"), F.lit("1e999")))
+
+
+def _joined(parts: Column, brackets: str) -> Column:
+    return F.concat(F.lit(brackets[0]), F.array_join(parts, ","), F.lit(brackets[1]))
+
+
+def _split(body: Column, separator: str = ",") -> Column:
+    """The trimmed items of a collection's body; none if it is blank, null if it is null."""
+    return let(
+        strip(body),
+        lambda text: F.when(text == "", F.array()).otherwise(F.transform(F.split(text, separator), strip)),
+    )
+
+
+def _list(items: Column, convert: Callable[[Column], Column]) -> Column:
+    return _joined(F.transform(items, lambda item: convert(item)), "[]")
+
+
+def _member(key: Column, value: Column) -> Column:
+    return F.concat(quoted(key), F.lit(":"), value)
+
+
+def _java_items(text: Column, tag: Column) -> Column:
+    array = captured(text, r"new\s+[\w.]+\s*\[\]\s*\{(.*)\}")
+    listed = captured(text, r"new\s+ArrayList<[^()]*>\s*\(\s*Arrays\.asList\((.*)\)\s*\)")
+    added = find_all(captured(text, rf"new\s+ArrayList<[^()]*>{_INITIALIZER}"), r"(?s)add\((.*?)\)\s*(?:;|\z)", 1)
+    body = F.when(tag == "Array", array).otherwise(F.coalesce(listed, F.array_join(added, ",")))
+    return _split(body)
+
+
+def _java_map(text: Column) -> Column:
+    put = r'(?s)put\(\s*"(.*?)"\s*,\s*(.*?)\s*\)\s*(?:;|\z)'
+
+    def entry(key: Column, raw: Column) -> Column:
+        as_text = quoted(F.coalesce(captured(raw, '"(.*)"'), raw))
+        return _member(key, F.coalesce(_scalar(raw, F.lit("untyped"), _JAVA_SCALARS), as_text))
+
+    body = captured(text, rf"new\s+HashMap<[^()]*>{_INITIALIZER}")
+    return _joined(F.zip_with(find_all(body, put, 1), find_all(body, put, 2), entry), "{}")
+
+
+def java_literal(text: Column, tag: Column, item_tag: Column) -> Column:
+    """The JSON text of a Java literal: numbers, booleans, arrays, ArrayList and HashMap."""
+
+    def item(raw: Column) -> Column:
+        in_quotes = (tag == "ArrayList") & item_tag.isin("String", "char")
+        as_text = F.when(in_quotes, F.substr(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
+        return F.coalesce(_scalar(raw, item_tag, _JAVA_SCALARS), quoted(as_text))
+
+    typed = (
+        F.when(tag.isin("Array", "ArrayList"), _list(_java_items(text, tag), item))
+        .when(tag == "HashMap", _java_map(text))
+        .otherwise(_scalar(text, tag, _JAVA_SCALARS))
+    )
+    return F.coalesce(typed, quoted(text))
+
+
+def _unquoted(text: Column) -> Column:
+    return F.regexp_replace(text, rf"(?s)\A{_JS_STRING}\z", "$1")
+
+
+def _js_scalar(text: Column, tag: Column) -> Column:
+    as_text = F.when(tag.isin("String", "untyped"), _unquoted(text)).otherwise(text)
+    return F.coalesce(_scalar(text, tag, _JS_SCALARS), quoted(as_text))
+
+
+def _js_loose(text: Column) -> Column:
+    """An untyped value, or a bracketed list of them."""
+    body = captured(text, r"\[(.*)\]")
+    values = F.transform(F.coalesce(_split(body), F.array(text)), lambda raw: _js_scalar(raw, F.lit("untyped")))
+    return F.printf(F.when(F.isnull(body), "%s").otherwise("[%s]"), F.array_join(values, ","))
+
+
+def _js_array(text: Column, item_tag: Column) -> Column:
+    body = F.coalesce(captured(text, r"\s*\[(.*)\]\s*"), captured(text, r"\s*new\s+Array\((.*)\)\s*"))
+    all_lists = rf"\s*+{_BRACKETED}(?:\s*,\s*{_BRACKETED})*+\s*"
+    return let(
+        body,
+        lambda items: F.when(fits(items, all_lists), _list(find_all(items, _BRACKETED), _js_loose)).otherwise(
+            _list(_split(items), lambda item: _js_scalar(item, item_tag))
+        ),
+    )
+
+
+def _js_dict(text: Column) -> Column:
+    def entry(pair: Column) -> Column:
+        key, raw = (_unquoted(strip(F.get(F.split(pair, ":", 2), side))) for side in (0, 1))
+        return _member(key, let(strip(raw), _js_loose))
+
+    pairs = _split(captured(text, r"\s*\{(\s*|[^,:]+:.*)\}\s*"), r",(?=[^,:]+:)")
+    return _joined(F.transform(pairs, entry), "{}")
+
+
+def js_literal(text: Column, tag: Column, item_tag: Column) -> Column:
+    """The JSON text of a JavaScript literal: strings, numbers, booleans, arrays and flat objects."""
+    typed = (
+        F.when(tag == "array", _js_array(text, item_tag))
+        .when(tag == "dict", _js_dict(text))
+        .otherwise(_js_scalar(text, tag))
+    )
+    return F.coalesce(typed, quoted(text))

@@ -1,0 +1,98 @@
+"""One HTML page as Markdown, by the standard library's forgiving HTML parser."""
+
+import re
+from html.parser import HTMLParser
+
+_HIDDEN = {"script", "style", "title", "template", "noscript"}
+_BLOCKS = {"p", "div", "article", "section", "header", "footer", "nav", "main", "aside", "blockquote", "table", "tr"}
+_HEADINGS = {f"h{level}": "#" * level for level in range(1, 7)}
+_LISTS = {"ul", "ol"}
+_BREAKS_LINE = {*_BLOCKS, *_HEADINGS, *_LISTS, "li", "pre", "hr"}
+_EMPHASIS = {"b": "**", "strong": "**", "i": "*", "em": "*", "code": "`"}
+
+
+class _MarkdownWriter(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.blocks, self.line, self.prefix = [], "", ""
+        self.spans, self.counters = [], []
+        self.hidden = self.verbatim = False
+
+    def close_span(self):
+        _, start, before, after = self.spans.pop()
+        lead, text, trail = re.fullmatch(r"(?s)(\s*)((?:.*\S)?)(\s*)", self.line[start:]).groups()
+        self.line = self.line[:start] + lead + (before + text + after if text else "") + trail
+
+    def end_block(self):
+        """Finish the current paragraph, heading or item, closing any emphasis or link left open in it."""
+        while self.spans:
+            self.close_span()
+        if self.line.strip():
+            text = "```\n" + self.line.strip("\n") + "\n```" if self.verbatim else self.prefix + self.line.strip()
+            self.blocks.append(text + ("\n" if self.counters else "\n\n"))
+            self.prefix = ""
+        self.line = ""
+
+    def handle_starttag(self, tag, attrs):
+        attributes = {name: value or "" for name, value in attrs}
+        if tag in _BREAKS_LINE:
+            self.end_block()
+        if tag in _HIDDEN:
+            self.hidden = True
+        elif tag == "pre":
+            self.verbatim = True
+        elif tag in _HEADINGS:
+            self.prefix = _HEADINGS[tag] + " "
+        elif tag in _LISTS:
+            self.counters.append(0 if tag == "ol" else None)
+        elif tag == "li":
+            self.prefix = "    " * (len(self.counters) - 1) + self.next_bullet()
+        elif tag == "br":
+            self.line += "  \n"
+        elif tag == "hr":
+            self.blocks.append("---\n\n")
+        elif tag in ("td", "th") and self.line.strip():
+            self.line += " | "
+        elif tag == "img" and attributes.get("src"):
+            self.line += f"![{attributes.get('alt', '')}]({attributes['src']})"
+        elif tag == "a" and attributes.get("href"):
+            self.spans.append((tag, len(self.line), "[", f"]({attributes['href'].replace(' ', '%20')})"))
+        elif tag in _EMPHASIS and not self.verbatim:
+            self.spans.append((tag, len(self.line), _EMPHASIS[tag], _EMPHASIS[tag]))
+
+    def next_bullet(self) -> str:
+        if not self.counters or self.counters[-1] is None:
+            return "- "
+        self.counters[-1] += 1
+        return f"{self.counters[-1]}. "
+
+    def handle_endtag(self, tag):
+        while any(span[0] == tag for span in self.spans):
+            self.close_span()
+        if tag in _BREAKS_LINE:
+            self.end_block()
+            self.prefix = ""
+        if tag in _HIDDEN:
+            self.hidden = False
+        elif tag == "pre":
+            self.verbatim = False
+        elif tag in _LISTS and self.counters:
+            self.counters.pop()
+            if self.blocks and not self.counters:
+                self.blocks[-1] = self.blocks[-1].rstrip("\n") + "\n\n"
+
+    def handle_data(self, data):
+        if not self.hidden:
+            self.line += data if self.verbatim else re.sub(r"[ \t\r\n\f]+", " ", data)
+
+
+def to_markdown(html: str | None) -> str | None:
+    """The headings, paragraphs, lists, emphasis, code, images and links of a page."""
+    if html is None:
+        return None
+    writer = _MarkdownWriter()
+    # The parser rejects marked sections that it does not know, which browsers read as comments.
+    writer.feed(html.replace("<![", "<! ["))
+    writer.close()
+    writer.end_block()
+    return "".join(writer.blocks).rstrip("\n")

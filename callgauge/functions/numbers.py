@@ -1,0 +1,38 @@
+"""Arithmetic on scalars and on embedding vectors."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import is_true
+
+TIE_DECIMALS = 9
+
+
+def ratio(part: Column | str, whole: Column | str) -> Column:
+    """`part / whole`, or 0 for a zero divisor."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def best_first(score: Column | str) -> Column:
+    """Descending order in which scores that differ only by rounding noise are tied."""
+    return F.round(score, TIE_DECIMALS).desc()
+
+
+def total(numbers: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product in double precision; null if the lengths differ or an item is null."""
+    return total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+
+
+def all_finite(vector: Column | str) -> Column:
+    """Whether the vector has items and each is a finite number. Spark sorts NaN above infinity."""
+    return is_true((F.array_size(vector) > 0) & F.forall(vector, lambda item: F.abs(item) < float("inf")))
+
+
+def has_direction(vector: Column | str) -> Column:
+    """Whether a cosine is defined for the vector: it is finite and not all zero."""
+    return all_finite(vector) & F.exists(vector, lambda item: item != 0)

@@ -1,0 +1,57 @@
+"""The 26 prompt formats under which a model's sensitivity to formatting is measured."""
+
+from itertools import product
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import record
+from callgauge.functions.categories import FORMAT_CATEGORY
+
+# The settings of a prompt format, with their values.
+SETTINGS = {
+    "ret_fmt": ("python", "json", "verbose_xml", "concise_xml"),
+    "tool_call_tag": ("True", "False"),
+    "func_doc_fmt": ("python", "xml", "json"),
+    "prompt_fmt": ("plaintext", "markdown"),
+    "style": ("classic", "experimental"),
+}
+
+# Every combination of the first three settings, then one format for each variation of the last two.
+CONFIGS = tuple(
+    "&".join(f"{name}={value}" for name, value in zip(SETTINGS, values))
+    for values in (
+        *product(*list(SETTINGS.values())[:3], ["plaintext"], ["classic"]),
+        ("python", "False", "json", "markdown", "classic"),
+        ("python", "False", "json", "plaintext", "experimental"),
+    )
+)
+
+_CONFIG_PATTERN = "&".join(f"{name}=(?:{'|'.join(values)})" for name, values in SETTINGS.items())
+_ENTRY_ID_PATTERN = rf"\A{FORMAT_CATEGORY}_(-?\d+):({_CONFIG_PATTERN}):([^:]+)\z"
+
+
+def config_text(number: Column) -> Column:
+    """The text of the format with this number, from 0."""
+    return F.get(F.split(F.lit(" ".join(CONFIGS)), " "), number)
+
+
+def setting(config: Column | str, name: str) -> Column:
+    """One setting of a format's text; `tool_call_tag` is a boolean."""
+    value = F.regexp_extract(config, rf"(?:^|&){name}=(\w+)", 1)
+    return value == "True" if name == "tool_call_tag" else value
+
+
+def format_entry_id(entry_index: Column, config: Column, case_id: Column) -> Column:
+    """The id of a case run under a format."""
+    return F.concat_ws(":", F.concat(F.lit(f"{FORMAT_CATEGORY}_"), entry_index.cast("string")), config, case_id)
+
+
+def parse_format_entry_id(entry_id: Column | str) -> Column:
+    """A struct with the id's `entry_index`, `case_id` and five settings. A malformed id fails the job."""
+    index, config, case_id = (F.regexp_extract(entry_id, _ENTRY_ID_PATTERN, group) for group in (1, 2, 3))
+    parts = record(
+        entry_index=index.try_cast("bigint"), case_id=case_id, **{name: setting(config, name) for name in SETTINGS}
+    )
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("malformed format entry id:"), entry_id))
+    return F.when(F.regexp_like(entry_id, F.lit(_ENTRY_ID_PATTERN)), parts).otherwise(refusal)

@@ -1,0 +1,64 @@
+"""String expressions shared by several jobs."""
+
+import keyword
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import is_true
+
+PYTHON_KEYWORDS = tuple(keyword.kwlist)
+
+# Quoted text with backslash escapes. Possessive loops keep the regex engine's stack flat on long texts.
+DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
+
+
+def or_blank(text: Column | str) -> Column:
+    """The text, or the empty string in place of null."""
+    return F.coalesce(text, F.lit(""))
+
+
+def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """Every match of `pattern`, or one group of each."""
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def fits(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text matches `pattern`, in which a dot also matches a line break."""
+    return F.regexp_like(text, F.lit(rf"(?s)\A(?:{pattern})\z"))
+
+
+def captured(text: Column | str, pattern: str) -> Column:
+    """The first group of `pattern` if the whole text matches it, else null."""
+    return F.get(find_all(text, rf"(?s)\A(?:{pattern})\z", 1), 0)
+
+
+def words(text: Column | str) -> Column:
+    """The pieces between runs of ASCII white space."""
+    return find_all(text, r"\S+")
+
+
+def strip(text: Column | str) -> Column:
+    """The text without ASCII white space at either end."""
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+
+
+def mentions(text: Column | str, term: str) -> Column:
+    """Whether the text holds `term` in any case; false for null."""
+    return is_true(F.contains(F.lower(text), F.lit(term.lower())))
+
+
+def loosened(text: Column, ignored: str) -> Column:
+    """The text in lower case, without the `ignored` characters, and with one style of quotes."""
+    return F.lower(F.translate(text, "'" + ignored, '"'))
+
+
+def is_keyword(name: Column) -> Column:
+    """Whether Python reserves this name."""
+    return name.isin(*PYTHON_KEYWORDS)
+
+
+def regex_literal(text: Column) -> Column:
+    """A pattern that matches exactly this text."""
+    return F.regexp_replace(text, r"(\p{Punct})", r"\\$1")

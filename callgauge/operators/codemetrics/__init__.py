@@ -1,0 +1 @@
+"""Comparing generated programs with reference programs."""

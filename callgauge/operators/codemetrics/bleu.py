@@ -1,0 +1,129 @@
+"""BLEU (Papineni et al., 2002), its smoothings (Chen and Cherry, 2014), and a keyword-weighted recall."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import as_set, let, record, settled
+from callgauge.functions.numbers import total
+from callgauge.functions.text import is_keyword, words
+from callgauge.operators.codemetrics.pairs import paired, shared_count
+
+ORDERS = (1, 2, 3, 4)
+
+# What stands in for a count of zero, and what a token counts that is not a keyword.
+EPSILON = 0.1
+PLAIN_TOKEN_WEIGHT = 0.2
+
+_BREVITY_PENALTY = "least(1, exp(1 - try_divide(reference_length, candidate_length)))"
+
+
+def _gram_sets(code: Column, longest: int) -> Column:
+    """Per length from 1 to `longest`, the code's n-grams with their repeats."""
+
+    def of_tokens(tokens: Column) -> Column:
+        def add_longer(by_length: Column, length: Column) -> Column:
+            following = F.slice(tokens, length, F.array_size(tokens))
+            grams = F.zip_with(F.get(by_length, length - 2), following, lambda gram, token: F.concat(gram, F.lit(" "), token))
+            return F.concat(by_length, F.array(F.array_compact(grams)))
+
+        return F.transform(F.aggregate(F.sequence(F.lit(2), F.lit(longest)), F.array(tokens), add_longer), as_set)
+
+    return let(words(code), of_tokens)
+
+
+def _pairs(responses: DataFrame, questions: DataFrame, longest: int, **counts: Column) -> DataFrame:
+    """The responses that have a reference, with both lengths and the given counts over `own` and `refs`."""
+    closest = "array_min(transform(refs, ref -> struct(abs(size(ref[0]) - size(own[0])), size(ref[0]) AS length)))"
+    measured = record(candidate_length=F.expr("size(own[0])"), reference_length=F.expr(f"{closest}.length"), **counts)
+    pairs = paired(responses, questions.where("size(array_compact(refs.code)) > 0"), "code", lambda c: _gram_sets(c, longest))
+    return pairs.withColumn("measured", settled(measured)).select("response_id", "model", "measured.*")
+
+
+def _precision_counts(responses: DataFrame, questions: DataFrame, longest: int) -> DataFrame:
+    """Per pair and length, the candidate's n-grams (`totals`) and those that a reference covers (`matches`)."""
+    matches = F.transform("own", lambda grams, n: shared_count(grams, F.flatten(F.transform("refs", lambda ref: ref[n]))))
+    totals = F.expr("transform(own, grams -> greatest(size(grams), 1))")
+    return _pairs(responses, questions, longest, matches=matches, totals=totals)
+
+
+def _score(ratios: list[str], unigram_matches: str) -> str:
+    product = " * ".join(f"({ratio})" for ratio in ratios)
+    return f"if({unigram_matches} = 0, 0D, {_BREVITY_PENALTY} * pow({product}, {1 / len(ratios)}))"
+
+
+def _floored(count: str) -> str:
+    return f"if({count} = 0, {EPSILON}D, {count})"
+
+
+def _per_model(pairs: DataFrame) -> DataFrame:
+    def summed(counts: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum({counts}[{n - 1}])' for n in ORDERS)}) AS {counts}")
+
+    sums = pairs.groupBy("model").agg(
+        F.expr("count(*) AS pairs"),
+        summed("matches"),
+        summed("totals"),
+        F.expr("sum(candidate_length) AS candidate_length"),
+        F.expr("sum(reference_length) AS reference_length"),
+    )
+    ratios = [f"{_floored(f'matches[{n - 1}]')} / totals[{n - 1}]" for n in ORDERS]
+    return sums.selectExpr("*", f"{_score(ratios, 'matches[0]')} AS bleu")
+
+
+def corpus_scores(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each model's BLEU over all of its programs, with the counts and lengths behind it."""
+    return _per_model(_precision_counts(responses, questions, len(ORDERS)))
+
+
+def _smoothed_precisions() -> list[list[str]]:
+    """For each of the eight methods, the four precisions as SQL over one pair's counts."""
+    m = {n: f"matches[{n - 1}]" for n in range(1, 6)}
+    d = {n: f"totals[{n - 1}]" for n in range(1, 6)}
+    p = {n: f"({m[n]} / {d[n]})" for n in m}
+
+    def replacing_zeros(substitutes: list[str]) -> list[str]:
+        return [f"(if({m[n]} = 0, {substitute}, {m[n]}) / {d[n]})" for n, substitute in zip(ORDERS, substitutes)]
+
+    def averaged(precisions: list[str]) -> list[str]:
+        smoothed = [f"({precisions[0]} + 1)"]
+        for own, following in zip(precisions, [*precisions[1:], p[5]]):
+            smoothed.append(f"(({smoothed[-1]} + {own} + {following}) / 3)")
+        return smoothed[1:]
+
+    plain = [p[n] for n in ORDERS]
+    halving = replacing_zeros([f"pow(0.5, size(filter(slice(matches, 1, {n}), count -> count = 0)))" for n in ORDERS])
+    by_length = replacing_zeros([f"{n - 1} + try_divide(5, ln(candidate_length))" for n in ORDERS])
+    extrapolated = plain[:2]
+    for n in ORDERS[2:]:
+        prior = f"try_divide(pow({extrapolated[-1]}, 2), {extrapolated[-2]})"
+        extrapolated.append(f"if({m[3]} = 0, NULL, ({m[n]} + 5 * {prior}) / (candidate_length - {n} + 6))")
+    add_one = [f"({m[n]} + 1) / ({d[n]} + 1)" for n in ORDERS]
+    floored = replacing_zeros([f"{EPSILON}D"] * len(ORDERS))
+    return [plain, floored, add_one, halving, by_length, averaged(plain), extrapolated, averaged(by_length)]
+
+
+def sentence_scores(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each program's own `bleu` under every smoothing `method`; null where a method is undefined for it."""
+    scores = ", ".join(_score(precisions, "matches[0]") for precisions in _smoothed_precisions())
+    pairs = _precision_counts(responses, questions, len(ORDERS) + 1)
+    return pairs.selectExpr("response_id", f"posexplode(array({scores})) AS (method, bleu)")
+
+
+def keyword_recall(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """How much of the references' n-grams each model reproduces; among single tokens, keywords count most."""
+
+    def mass(grams: Column, n: Column) -> Column:
+        def weight(token: Column) -> Column:
+            return F.when(is_keyword(F.substring_index(token, "\n", 1)), 1.0).otherwise(PLAIN_TOKEN_WEIGHT)
+
+        return F.when(n == 0, total(F.transform(grams, weight))).otherwise(F.array_size(grams))
+
+    def found(grams: Column, n: Column) -> Column:
+        return total(F.transform("refs", lambda ref: mass(F.array_intersect(ref[n], grams), n)))
+
+    def wanted(_: Column, n: Column) -> Column:
+        return total(F.transform("refs", lambda ref: F.greatest(mass(ref[n], n), F.lit(1.0))))
+
+    pairs = _pairs(responses, questions, len(ORDERS), matches=F.transform("own", found), totals=F.transform("own", wanted))
+    recalls = (f"matches[{n - 1}] / totals[{n - 1}] AS recall_{n}" for n in ORDERS)
+    return _per_model(pairs).selectExpr("model", *recalls, "bleu AS score")

@@ -1,0 +1,37 @@
+"""Pairing generated programs with the reference programs of their question."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def candidates(responses: DataFrame, field: str) -> DataFrame:
+    """The responses that have `field` (code, tree or flow), once each."""
+    return responses.where(f"{field} IS NOT NULL").select("response_id", "model", "question_id", field).distinct()
+
+
+def paired(responses: DataFrame, questions: DataFrame, field: str, digest: Callable[[Column], Column]) -> DataFrame:
+    """Each response with the `digest` of its `field` as `own`, and those of its question's as `refs`.
+
+    References are digested once per question. Comparing then happens within the row, so nothing finer than a
+    program is ever shuffled.
+    """
+    digests = F.transform(F.array_compact(f"refs.{field}"), lambda reference: digest(reference))
+    references = questions.select("question_id", F.coalesce(digests, F.array()).alias("refs"))
+    return candidates(responses, field).join(references, "question_id").withColumn("own", digest(F.col(field)))
+
+
+def shared_count(own: Column, other: Column) -> Column:
+    """The size of the intersection of two sets."""
+    return F.array_size(F.array_intersect(own, other))
+
+
+def with_score(counts: DataFrame) -> DataFrame:
+    """Add `score`: `matched` over `total`, or 0 if there is nothing to match."""
+    return counts.selectExpr("*", "coalesce(try_divide(matched, total), 0) AS score")
+
+
+def corpus_scores(scored: DataFrame) -> DataFrame:
+    """Each model's score over all of its programs together."""
+    return with_score(scored.groupBy("model").agg(F.expr("sum(matched) AS matched"), F.expr("sum(total) AS total")))

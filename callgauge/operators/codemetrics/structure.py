@@ -1,0 +1,88 @@
+"""Comparing programs by structure, from the syntax trees and data-flow edges that an outside parser made."""
+
+import hashlib
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import as_set, flat_map, let, or_empty, record, settled
+from callgauge.functions.numbers import total
+from callgauge.functions.text import DOUBLE_QUOTED, SINGLE_QUOTED, find_all, or_blank
+from callgauge.operators.codemetrics.pairs import candidates, paired, shared_count, with_score
+
+
+def _subtree_digests(tree: str) -> list[bytes]:
+    """128-bit digests of the outermost nodes and of all other nodes that contain a node."""
+    text, opened, nodes = tree.encode(), [], []
+    for bracket in re.finditer(rb"[()]", text):
+        if bracket[0] == b"(":
+            opened.append(bracket.start())
+        elif opened:
+            nodes.append((opened.pop(), bracket.end()))
+    digests, outer_start = [], len(text)
+    for start, end in reversed(nodes):
+        if end <= outer_start or text.find(b"(", start + 1, end) >= 0:
+            digests.append(hashlib.blake2b(text[start:end], digest_size=16).digest())
+        outer_start = min(outer_start, start)
+    return digests
+
+
+def _subtrees(trees: Column) -> Column:
+    """The subtrees of an array of trees. Matching brackets takes a stack, which SQL expressions lack."""
+
+    def run(forests: pa.Array) -> pa.Array:
+        digests = [[d for tree in forest or () for d in _subtree_digests(tree or "")] for forest in forests.to_pylist()]
+        return pa.array(digests, pa.list_(pa.binary()))
+
+    return F.arrow_udf(run, "array<binary>")(trees)
+
+
+def syntax_scores(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """How many of the references' subtrees each program has too, and minus its number of syntax errors."""
+    references = questions.select("question_id", _subtrees(F.col("refs.tree")).alias("wanted"))
+    programs = candidates(responses, "tree").withColumn("own", _subtrees(F.array("tree")))
+    counts = programs.join(references, "question_id").selectExpr(
+        "response_id",
+        "model",
+        "size(filter(wanted, subtree -> array_contains(own, subtree))) AS matched",
+        "size(wanted) AS total",
+        "-regexp_count(tree, 'ERROR') AS error_score",
+    )
+    return with_score(counts).select("response_id", "model", "matched", "total", "score", "error_score")
+
+
+def _numbered_edges(flow: Column) -> Column:
+    """A flow's edges as a set with repeats, each name replaced by its number in order of first use."""
+
+    def numbered(edges: Column) -> Column:
+        def with_names(names: Column) -> Column:
+            def text(edge: Column) -> Column:
+                numbers = F.transform(edge["names"], lambda name: F.array_position(names, name))
+                return F.concat(numbers.cast("string"), edge["relation"])
+
+            return as_set(F.transform(edges, text))
+
+        return let(F.array_distinct(flat_map(edges, lambda edge: edge["names"])), with_names)
+
+    def tidy(edge: Column) -> Column:
+        names = F.array_append(F.array_compact(or_empty(edge["parents"])), or_blank(edge["name"]))
+        return record(names=names, relation=or_blank(edge["relation"]))
+
+    return let(F.transform(F.array_compact(flow), tidy), numbered)
+
+
+def dataflow_scores(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """How many of the references' data-flow edges each program has too, whatever its variables are called."""
+    matched = total(F.transform("refs", lambda edges: shared_count(edges, F.col("own")))).cast("int")
+    pairs = paired(responses, questions, "flow", _numbered_edges).withColumn("matched", settled(matched))
+    return with_score(pairs.selectExpr("response_id", "model", "matched", "size(flatten(refs)) AS total"))
+
+
+def without_comments(code: Column | str) -> Column:
+    """The code without C-style comments and blank lines. Comment marks within quotes are left alone."""
+    pieces = find_all(code, rf"""(?s){DOUBLE_QUOTED}|{SINGLE_QUOTED}|//[^\n]*|/\*.*?\*/|[^'"/]+|.""")
+    blanked = F.transform(pieces, lambda piece: F.when(F.left(piece, F.lit(2)).isin("//", "/*"), " ").otherwise(piece))
+    lines = F.split(F.array_join(blanked, ""), "\n")
+    return F.array_join(F.filter(lines, lambda line: line.rlike(r"(?U)\S")), "\n")

@@ -1,0 +1 @@
+"""Building retrieval-augmented fine-tuning sets from documents."""

@@ -1,0 +1,62 @@
+"""Building a fine-tuning set in a way that can be stopped and resumed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.operators.finetune import chunking, contexts, teacher_log
+from callgauge.operators.finetune.contexts import SET_COLUMNS, Sampling
+from callgauge.sources.folders import Versions
+
+_PROGRESS = "chunk_index bigint, question_request string, rows int"
+
+
+class SetBuilder:
+    """Works through the chunks in document order, committing their rows wave by wave.
+
+    A wave commits its rows together with one progress record per chunk, also for a chunk that gave none.
+    Each choice of settings has its own subfolder of `work_dir`, so saved work is never mixed across them.
+    """
+
+    def __init__(self, docs: DataFrame, work_dir: str, chunk_size: int, sampling: Sampling):
+        self.spark, self.sampling = docs.sparkSession, sampling
+        root = f"{work_dir}/size-{chunk_size}"
+        saved = Versions(self.spark, f"{root}/chunks")
+        if saved.latest() is None:
+            with saved.commit() as folder:
+                contexts.numbered(chunking.fixed_chunks(docs, chunk_size)).write.parquet(f"{folder}/chunks.parquet")
+        self.chunks = self.spark.read.parquet(f"{saved.latest()}/chunks.parquet")
+        self.chunk_count = self.chunks.count()
+        settings = f"distractors-{sampling.distractors}-own-{sampling.own_chunk_probability:g}-seed-{sampling.seed}"
+        self.waves = Versions(self.spark, f"{root}/{settings}")
+
+    def _saved(self, table: str) -> list[str]:
+        return [f"{wave}/{table}.parquet" for wave in self.waves.committed().values()]
+
+    def progress(self) -> tuple[int, int]:
+        """How many chunks are done, and how many rows they gave."""
+        if not self.waves.committed():
+            return 0, 0
+        records = self.spark.read.schema(_PROGRESS).parquet(*self._saved("progress"))
+        return tuple(records.selectExpr("count(*)", "coalesce(sum(rows), 0)").first())
+
+    def run_wave(self, after: int, size: int) -> None:
+        """Do the `size` chunks that follow the first `after`."""
+        wave = self.chunks.where(F.col("chunk_index").between(after + 1, after + size))
+        asked = contexts.with_contexts(contexts.answered_questions(wave), self.chunks, self.chunk_count, self.sampling)
+        rows = contexts.training_rows(asked).select(*SET_COLUMNS, teacher_log.answer_request().alias("answer_request"))
+        answered = F.filter(teacher_log.question_lines(), lambda line: F.isnotnull(line["outcome"]["cot_answer"]))
+        progress = wave.select(
+            "chunk_index", teacher_log.question_request().alias("question_request"), F.array_size(answered).alias("rows")
+        )
+        with self.waves.commit() as folder:
+            rows.write.parquet(f"{folder}/rows.parquet")
+            progress.write.parquet(f"{folder}/progress.parquet")
+
+    def build(self, wave_chunks: int, enough_rows: int | None = None) -> DataFrame:
+        """Do the missing chunks, or only as many as it takes to have `enough_rows`, and return all saved rows."""
+        done, rows = self.progress()
+        while not self.waves.committed() or done < self.chunk_count and (enough_rows is None or rows < enough_rows):
+            size = wave_chunks if enough_rows is None else min(wave_chunks, max(enough_rows - rows, done))
+            self.run_wave(done, size)
+            done, rows = (done + size, rows) if enough_rows is None else self.progress()
+        return self.spark.read.parquet(*self._saved("rows")).select(*SET_COLUMNS)

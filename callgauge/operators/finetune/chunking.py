@@ -1,0 +1,65 @@
+"""Cutting documents into chunks: by size, or where their meaning shifts."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import let, record, settled
+from callgauge.functions.numbers import TIE_DECIMALS, dot, has_direction
+from callgauge.functions.text import find_all
+
+CHUNK_KEY = ["doc_id", "chunk_no"]
+DEFAULT_CHUNK_SIZE = 512
+
+
+def _text() -> Column:
+    doctype = F.col("doctype")
+    return F.when(doctype.isin("txt", "api"), F.col("content")).when(doctype == "json", J.string_in("content", ".text"))
+
+
+def unusable_documents(docs: DataFrame) -> DataFrame:
+    """The documents that give no chunk, each with a `reason`."""
+    reason = """CASE WHEN doctype NOT IN ('txt', 'json', 'api') THEN 'unsupported_type'
+        WHEN text IS NULL THEN 'unreadable' WHEN text = '' THEN 'empty' END AS reason"""
+    return docs.withColumn("text", settled(_text())).selectExpr("doc_id", "path", "doctype", reason).dropna(subset="reason")
+
+
+def fixed_chunks(docs: DataFrame, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Consecutive pieces of `size` characters, each with the `reply` logged for it. API records stay whole."""
+    if size < 1:
+        raise ValueError("the chunk size must be positive")
+    # One regex scan is linear, whereas every `substring` of a UTF-8 text would count from its start.
+    pieces = let(_text(), lambda text: F.when(F.col("doctype") == "api", F.array(text)).otherwise(find_all(text, f"(?s).{{1,{size}}}")))
+    chunks = F.transform(
+        F.filter(pieces, lambda piece: piece != ""),
+        lambda piece, number: record(chunk_no=number, chunk=piece, reply=F.get("replies", number)),
+    )
+    return docs.select("doc_id", "doctype", F.inline(chunks))
+
+
+def _gap(position: Column) -> Column:
+    """The cosine distance between the sentence at `position` and the one before it; 0 if there is none."""
+    before, after = F.get("sentence_vectors", position - 1), F.get("sentence_vectors", position)
+    cosine = dot(before, after) / (F.sqrt(dot(before, before)) * F.sqrt(dot(after, after)))
+    return F.coalesce(F.when(has_direction(before) & has_direction(after), 1 - cosine), F.lit(0.0))
+
+
+def semantic_chunks(docs: DataFrame, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Runs of sentences, cut at the widest gaps so as to give as many chunks as `fixed_chunks` would."""
+    sentences = F.col("all_sentences")
+    gaps = F.transform(sentences, lambda _, at: record(order=-F.round(_gap(at), TIE_DECIMALS) + 0.0, at=at))
+    widest = F.slice(F.sort_array(F.filter(gaps, lambda gap: gap["at"] > 0)), 1, F.expr(f"int(ceil(length(text) / {size})) - 1"))
+
+    def chunk(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.array_size(sentences))
+        joined = F.array_join(F.transform(F.sequence(start, end - 1), lambda at: F.get(sentences, at)), " ")
+        return record(chunk_no=number, first_sentence=start, sentences=end - start, chunk=joined)
+
+    return (
+        docs.where("doctype <> 'api'")
+        .withColumn("text", settled(_text()))
+        .where("text <> ''")
+        .withColumn("all_sentences", F.array_remove(F.split("text", r"(?<=[.?!])\s+"), ""))
+        .withColumn("starts", F.sort_array(F.array_append(widest["at"], 0)))
+        .select("doc_id", F.inline(F.transform("starts", chunk)))
+    )

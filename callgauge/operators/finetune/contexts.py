@@ -1,0 +1,99 @@
+"""Surrounding each question's own chunk with distractors.
+
+Chunks are numbered densely, so a uniform draw is a hash modulo their number, and fetching the drawn chunks
+is one equi-join. Every draw depends only on the seed and the question, never on how the data is split.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import record
+from callgauge.operators.finetune import teacher_log
+from callgauge.operators.finetune.chunking import CHUNK_KEY
+from callgauge.operators.finetune.teacher_log import QUESTION_KEY
+from callgauge.operators.ranking import ranked
+
+SET_COLUMNS = [*QUESTION_KEY, "id", "type", "question", "oracle_context", "cot_answer", "context", "instruction"]
+_ODDS_SCALE = 1_000_000_000
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """How contexts are drawn. Without its own chunk, a context holds one more distractor in its place."""
+
+    distractors: int = 3
+    own_chunk_probability: float = 1.0
+    seed: int = 42
+
+    def __post_init__(self):
+        if self.distractors < 0 or not 0 <= self.own_chunk_probability <= 1:
+            raise ValueError("distractors must not be negative, and the probability must lie from 0 to 1")
+
+    def _draw(self, purpose: str, number: Column, choices: Column | int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(purpose), *QUESTION_KEY, number), choices)
+
+    def context_indexes(self, chunk_count: int) -> Column:
+        """The numbers of the chunks in a question's context, shuffled; fewer if there are too few chunks."""
+        own, distractors = F.array("chunk_index"), min(self.distractors, chunk_count - 1)
+
+        def other_than(taken: Column, purpose: str) -> Column:
+            # A draw among the chunks that are left, stepping over those taken.
+            free = self._draw(purpose, F.array_size(taken), chunk_count - F.array_size(taken)) + 1
+            return F.aggregate(F.sort_array(taken), free, lambda index, skipped: index + (skipped <= index).cast("int"))
+
+        def add_distractor(taken: Column, _: Column) -> Column:
+            return F.array_append(taken, other_than(taken, "distractor"))
+
+        drawn = F.aggregate(F.array_repeat(F.lit(0), distractors), own, add_distractor)
+        if self.own_chunk_probability < 1 and chunk_count > 1:
+            keeps_own = self._draw("own", F.lit(0), _ODDS_SCALE) < self.own_chunk_probability * _ODDS_SCALE
+            drawn = F.transform(drawn, lambda index, n: F.when((n > 0) | keeps_own, index).otherwise(other_than(own, "stand-in")))
+        shuffled = F.transform(drawn, lambda index, n: record(order=self._draw("order", n, _ODDS_SCALE), index=index))
+        return F.sort_array(shuffled)["index"]
+
+
+def numbered(chunks: DataFrame) -> DataFrame:
+    """Add `chunk_index`, which counts all chunks from 1 in document order."""
+    return ranked(chunks, chunk_index=CHUNK_KEY)
+
+
+def context_slots(asked: DataFrame, chunks: DataFrame, chunk_count: int, sampling: Sampling) -> DataFrame:
+    """One row per question and `slot` of its context, naming the chunk there and whether it `is_own`."""
+    slots = asked.select(*QUESTION_KEY, "chunk_index", F.posexplode(sampling.context_indexes(chunk_count)).alias("slot", "drawn"))
+    texts = chunks.selectExpr(
+        "chunk_index AS drawn", "doc_id AS context_doc_id", "chunk_no AS context_chunk_no", "chunk AS context_text"
+    )
+    return slots.join(texts, "drawn").selectExpr("* EXCEPT (drawn, chunk_index)", "drawn = chunk_index AS is_own")
+
+
+def answered_questions(chunks: DataFrame) -> DataFrame:
+    """The questions that the teacher did not refuse."""
+    return teacher_log.questions(chunks).where("outcome.cot_answer IS NOT NULL")
+
+
+def with_contexts(asked: DataFrame, chunks: DataFrame, chunk_count: int, sampling: Sampling) -> DataFrame:
+    """Add `context`, the texts of the drawn chunks in order."""
+    contexts = context_slots(asked, chunks, chunk_count, sampling).groupBy(*QUESTION_KEY).agg(
+        F.expr("sort_array(collect_list(struct(slot, context_text))).context_text AS context")
+    )
+    return asked.join(contexts, QUESTION_KEY)
+
+
+def training_rows(asked: DataFrame) -> DataFrame:
+    """Add the remaining `SET_COLUMNS` to answered questions that have a `context`."""
+    return asked.selectExpr(
+        "*",
+        "concat_ws('-', doc_id, chunk_no, line_no) AS id",
+        "if(doctype = 'api', 'api call', 'general') AS type",
+        "chunk AS oracle_context",
+        "outcome.cot_answer",
+        r"concat_ws('', transform(context, text -> '<DOCUMENT>' || text || '</DOCUMENT>\n'), question) AS instruction",
+    )
+
+
+def undistracted_set(chunks: DataFrame) -> DataFrame:
+    """The set whose contexts hold only the question's own chunk, with the tested model's `answer`."""
+    rows = training_rows(answered_questions(chunks).withColumn("context", F.array("chunk")))
+    return rows.selectExpr(*SET_COLUMNS, "outcome.model_answer AS answer")

@@ -1,0 +1,64 @@
+"""The formats in which a fine-tuning set is handed to trainers and evaluators."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import record
+
+FORMATS = ("unchanged", "completion", "chat", "eval")
+
+# The tag before a final answer, the token that ends a completion, and the default system message.
+ANSWER_TAG = "<ANSWER>: "
+STOP_TOKEN = "<STOP>"
+SYSTEM_MESSAGE = (
+    "The following is a conversation with an AI assistant. "
+    "The assistant is helpful, clever, friendly and gives concise and accurate answers."
+)
+
+
+def final_answer(text: Column | str) -> Column:
+    """What follows the last answer tag; the whole text if there is none; null for an empty text."""
+    return F.substring_index(F.nullif(text, F.lit("")), ANSWER_TAG, -1)
+
+
+def bare_context(instruction: Column | str) -> Column:
+    """An instruction without its last line, which is the question."""
+    return F.left(instruction, F.length(instruction) - F.length(F.substring_index(instruction, "\n", -1)) - 1)
+
+
+@dataclass(frozen=True)
+class SetFormat:
+    """A format with its options: the column names and stop token of completion, the system message of chat."""
+
+    name: str = "unchanged"
+    prompt_column: str = "prompt"
+    completion_column: str = "completion"
+    stop_token: str = STOP_TOKEN
+    system_message: str = SYSTEM_MESSAGE
+
+    def __post_init__(self):
+        if self.name not in FORMATS:
+            raise ValueError(f"unknown format {self.name!r}; choose from {', '.join(FORMATS)}")
+
+    def _columns(self, has_answers: bool) -> dict[str, Column]:
+        if self.name == "completion":
+            return {self.prompt_column: F.col("instruction"), self.completion_column: F.concat("cot_answer", F.lit(self.stop_token))}
+        if self.name == "chat":
+            opening = {"system": F.lit(self.system_message)} if self.system_message else {}
+            contents = {**opening, "user": "instruction", "assistant": "cot_answer"}
+            return {"messages": F.array(*(record(role=F.lit(role), content=text) for role, text in contents.items()))}
+        gold = {"question": F.col("question"), "context": bare_context("instruction"), "gold_final_answer": final_answer("cot_answer")}
+        return gold | ({"answer": F.col("answer"), "final_answer": final_answer("answer")} if has_answers else {})
+
+    def apply(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Convert a set, dropping rows with no instruction or answer. The `keep` columns stay in front."""
+        if self.name == "unchanged":
+            return rows
+        needed = ["instruction", "cot_answer", *(["question"] if self.name == "eval" else []), *keep]
+        if missing := [column for column in needed if column not in rows.columns]:
+            raise ValueError(f"the {self.name} format needs the columns {', '.join(missing)}")
+        converted = (column.alias(name) for name, column in self._columns("answer" in rows.columns).items())
+        return rows.where("instruction <> '' AND cot_answer <> ''").select(*keep, *converted)

@@ -1,0 +1,85 @@
+"""What outside models were asked about each chunk, and what their log says they replied."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import record
+from callgauge.functions.text import or_blank
+
+QUESTION_KEY = ["doc_id", "chunk_no", "line_no"]
+
+# Request templates for API records and for all other documents.
+QUESTION_REQUESTS = (
+    "Write requests that a user could solve with this API, one per line, without naming the API.\n\n%s",
+    "Write questions that this passage answers in a few words, one per line, and nothing else.\n\n%s",
+)
+ANSWER_REQUESTS = (
+    "Request: %s\nAPI: %s\nWrite the call that serves the request.",
+    "Question: %s\nPassage: %s\nReason step by step, quoting the passage between ##begin_quote## and "
+    "##end_quote##. End with a line that starts with <ANSWER>: and holds only the answer.",
+)
+
+
+def _request(templates: tuple[str, str], *values: str) -> Column:
+    return F.printf(F.when(F.col("doctype") == "api", templates[0]).otherwise(templates[1]), *values)
+
+
+def question_request() -> Column:
+    """The text that asks a teacher model for questions about a chunk."""
+    return _request(QUESTION_REQUESTS, "chunk")
+
+
+def answer_request() -> Column:
+    """The text that asks a teacher model to answer a question from its chunk."""
+    return _request(ANSWER_REQUESTS, "question", "chunk")
+
+
+def question_lines() -> Column:
+    """The lines with a letter in a chunk's logged questions: `line_no`, `question` and the logged `outcome`.
+
+    Questions about an API lose their numbering and whatever follows their closing punctuation.
+    """
+
+    def question(line: Column, number: Column) -> Column:
+        trimmed = F.regexp_extract(line, r"(?s)\p{L}.*\p{L}.?|\p{L}.*", 0)
+        text = F.when(F.col("doctype") == "api", trimmed).otherwise(line)
+        return F.when(line.rlike(r"\p{L}"), record(line_no=number, question=text, outcome=F.get("reply.answers", number)))
+
+    return F.array_compact(F.transform(F.split(or_blank("reply.questions"), "\n"), question))
+
+
+def questions(chunks: DataFrame) -> DataFrame:
+    """One row per question of each chunk."""
+    return chunks.select("*", F.inline(question_lines())).drop("reply")
+
+
+def tested_answers(asked: DataFrame) -> DataFrame:
+    """Each question with the tested model's `answer` or `error`; its `status` is pending if neither is logged."""
+    return asked.selectExpr(
+        *QUESTION_KEY,
+        "question",
+        """CASE WHEN outcome.error IS NOT NULL THEN 'error' WHEN outcome.model_answer IS NOT NULL THEN 'answered'
+            ELSE 'pending' END AS status""",
+        "if(outcome.error IS NULL, outcome.model_answer, NULL) AS answer",
+        "outcome.error",
+    )
+
+
+def usage(docs: DataFrame) -> DataFrame:
+    """Calls, tokens and throughput of the logged model work, per document type and in all."""
+    replies = docs.selectExpr("doctype", "inline(array_compact(replies))")
+    sums = replies.rollup("doctype").agg(
+        F.expr("count(*) AS replies"),
+        *(F.expr(f"sum(coalesce({name}, 0)) AS {name}") for name in ("calls", "prompt_tokens", "completion_tokens")),
+        F.expr("min(started_at) AS first_start"),
+        F.expr("max(ended_at) AS last_end"),
+        F.expr("coalesce(sum(double(unix_micros(ended_at) - unix_micros(started_at))), 0) / 1e6 AS seconds"),
+    )
+    return sums.selectExpr(
+        "if(doctype IS NULL, 'all', 'doctype') AS scope",
+        "coalesce(doctype, '') AS doctype",
+        "replies", "calls", "prompt_tokens", "completion_tokens",
+        "prompt_tokens + completion_tokens AS total_tokens",
+        "first_start", "last_end", "seconds",
+        "if(seconds > 0, (prompt_tokens + completion_tokens) / seconds, 0) AS tokens_per_second",
+    )

@@ -1,0 +1,46 @@
+"""Order-dependent work that no aggregate can express, in constant memory."""
+
+from collections import namedtuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_BATCH_ROWS = 10_000
+
+
+def fold_in_order(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    fold: Callable[[Iterator], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Stream each group's rows, as named tuples and in order, through `fold`.
+
+    `fold` yields tuples that fit `schema`; the result has the `by` columns in front of them. Spark does the
+    sorting and spills as needed, so unlike with `applyInPandas` no group is ever held in memory. A group
+    still passes through one task, so callers bound its size first.
+    """
+    rows = rows.select(*by, *(column for column in rows.columns if column not in by))
+    names, width = rows.columns, len(by)
+    output = StructType(rows.schema.fields[:width] + StructType.fromDDL(schema).fields).toNullable()
+    arrow_output = to_arrow_schema(output)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        record = namedtuple("record", names)
+        records = (
+            record._make(values)
+            for batch in batches
+            for values in zip(*(column.to_pylist() for column in batch.columns))
+        )
+        results = (key + row for key, group in groupby(records, lambda r: r[:width]) for row in fold(group))
+        while chunk := list(islice(results, _BATCH_ROWS)):
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_output)]
+            yield pa.record_batch(columns, schema=arrow_output)
+
+    grouped = rows.repartition(*by) if by else rows.repartition(1)
+    return grouped.sortWithinPartitions(*by, *order).mapInArrow(run, output)

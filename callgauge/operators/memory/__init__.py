@@ -1,0 +1 @@
+"""Replaying and searching the memory stores that models write to."""

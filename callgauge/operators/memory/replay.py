@@ -1,0 +1,141 @@
+"""Replaying logged operations on memory stores under the stores' limits.
+
+Whether an operation succeeds depends on all earlier ones in its store, so each store's log is folded in
+order. The fold holds only the store's few entries. A store with more operations than a task should read is
+cut at every `clear`, after which nothing earlier matters, and what is still too long runs in legs that hand
+on their state.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.text import fits
+from callgauge.operators.folding import fold_in_order
+from callgauge.operators.ranking import latest, ranked, running_total
+from callgauge.operators.sizing import oversized_groups, task_rows
+from callgauge.session import output_folder, small_table
+from callgauge.sources.writers import export
+
+STORE = ["model", "scenario", "backend", "tier"]
+BACKENDS = ("kv", "vector")
+CHANGES = ("add", "replace", "remove", "clear")
+
+# How many entries a tier holds and how long each may be; and what a key must look like.
+CORE_LIMITS = (7, 300)
+ARCHIVE_LIMITS = (50, 2000)
+KEY_PATTERN = "[a-z]++(?:_[a-z0-9]++)*+"
+
+_STATE = """time bigint, op_id bigint, next_slot int,
+    entries array<struct<entry: string, text: string, op_id: bigint, embedding: array<float>>>"""
+SNAPSHOT_SCHEMA = "".join(f"{name} string, " for name in STORE) + _STATE
+_REPLAYED = f"op string, outcome string, new_slot int, size_after int, text string, embedding array<float>, {_STATE}"
+_SNAPSHOT = "snapshot"
+
+
+def _outcome(step, entry: str | None, entries: dict) -> str:
+    """The first reason for which a store refuses a change, else ok. The backends check in different orders."""
+    capacity, longest = CORE_LIMITS if step.tier == "core" else ARCHIVE_LIMITS
+    full, too_long = len(entries) >= capacity, step.length > longest
+    if step.op == "add" and step.backend == "kv":
+        checks = {"full": full, "too_long": too_long, "bad_key": not step.key_fits, "duplicate_key": entry in entries}
+    elif step.op == "add":
+        checks = {"too_long": too_long, "full": full}
+    else:
+        checks = {"not_found": step.op != "clear" and entry not in entries, "too_long": step.op == "replace" and too_long}
+    return next((reason for reason, fails in checks.items() if fails), "ok")
+
+
+def _replay_store(steps: Iterator) -> Iterator[tuple]:
+    entries, next_slot = {}, 0
+    for step in steps:
+        place = (step.time, step.op_id)
+        if step.op == _SNAPSHOT:
+            entries, next_slot = {held["entry"]: tuple(held.values()) for held in step.entries}, step.next_slot
+        elif step.op not in CHANGES:
+            yield step.op, None, None, None, step.text, step.embedding, *place, None, list(entries.values())
+        else:
+            takes_slot = step.op == "add" and step.backend == "vector"
+            entry = str(next_slot) if takes_slot else step.entry
+            outcome, new_slot = _outcome(step, entry, entries), None
+            if step.op == "clear":
+                entries, next_slot = {}, 0
+            elif outcome == "ok" and step.op == "remove":
+                del entries[entry]
+            elif outcome == "ok":
+                entries[entry] = (entry, step.text, step.op_id, step.embedding)
+                if takes_slot:
+                    new_slot, next_slot = next_slot, next_slot + 1
+            yield step.op, outcome, new_slot, len(entries), None, None, *place, None, None
+    yield _SNAPSHOT, None, None, None, None, None, *place, next_slot, list(entries.values())
+
+
+def _steps(ops: DataFrame) -> DataFrame:
+    return (
+        ops.where(F.col("backend").isin(*BACKENDS))
+        .fillna("", ["mem_key", "text"])
+        .withColumn("key_fits", fits("mem_key", KEY_PATTERN))
+        .selectExpr(
+            *STORE, "unix_micros(ts) AS time", "op_id", "op", "key_fits", "text", "length(text) AS length", "embedding",
+            "if(backend = 'kv', mem_key, CAST(slot AS string)) AS entry", "0L AS epoch",
+        )
+        .distinct()
+    )
+
+
+def _fold(steps: DataFrame, snapshot: DataFrame) -> DataFrame:
+    opening = snapshot.selectExpr(*STORE, "epoch", f"'{_SNAPSHOT}' AS op", "time", "op_id", "next_slot", "entries")
+    rows = steps.unionByName(opening, allowMissingColumns=True)
+    return fold_in_order(rows, [*STORE, "epoch"], ["time", "op_id"], _replay_store, _REPLAYED)
+
+
+def _fold_in_legs(steps: DataFrame, snapshot: DataFrame, busy_stores: DataFrame) -> DataFrame:
+    spark, order = steps.sparkSession, ["time", "op_id"]
+    busy = steps.join(busy_stores, STORE, "left_semi").selectExpr("*", "CAST(op = 'clear' AS int) AS clears")
+    busy = running_total(busy, "clears", order, STORE).withColumn("epoch", F.col("so_far"))
+    busy = ranked(busy, [*STORE, "epoch"], step_no=order).selectExpr(
+        *steps.columns, f"(step_no - 1) DIV {task_rows(steps)} AS leg"
+    )
+    in_legs = steps.join(busy_stores, STORE, "left_anti").withColumn("leg", F.lit(0)).unionByName(busy)
+    folder = output_folder(spark, None, "memory-legs")
+    in_legs.write.partitionBy("leg").parquet(f"{folder}/steps")
+    in_legs = spark.read.schema(in_legs.schema).parquet(f"{folder}/steps")
+
+    for leg in range((in_legs.agg(F.max("leg")).first()[0] or 0) + 1):
+        replayed = export(_fold(in_legs.where(F.col("leg") == leg), snapshot), f"{folder}/replayed/{leg}")
+        snapshot = replayed.where(F.col("op") == _SNAPSHOT)
+    everything = spark.read.schema(snapshot.schema).parquet(f"{folder}/replayed/*")
+    return everything.where(F.col("op") != _SNAPSHOT).unionByName(latest(snapshot, STORE, ["epoch"]))
+
+
+def replay(ops: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+    """Apply operations by time and id, to empty stores or to those of an earlier `snapshot`.
+
+    A change gives a row with its `outcome`, `new_slot` and `size_after`. Any other operation gives a row
+    with the `entries` held at that moment, oldest first. Operations that the snapshot has passed are skipped.
+    Use `outcomes` and `snapshots` to take the result apart.
+    """
+    steps = _steps(ops)
+    if snapshot is None:
+        snapshot = small_table(ops.sparkSession, [], SNAPSHOT_SCHEMA)
+    else:
+        reached = snapshot.selectExpr(*STORE, "struct(time, op_id) AS reached")
+        steps = steps.join(reached, STORE, "left").where("(struct(time, op_id) <= reached) IS NOT TRUE").drop("reached")
+    snapshot, busy_stores = snapshot.withColumn("epoch", F.lit(0)), oversized_groups(ops, STORE)
+    return _fold(steps, snapshot) if busy_stores.isEmpty() else _fold_in_legs(steps, snapshot, busy_stores)
+
+
+def changes(ops: DataFrame, *also: str) -> DataFrame:
+    """The operations that can change a store, and those of the other given kinds."""
+    return ops.where(F.col("op").isin(*CHANGES, *also))
+
+
+def outcomes(replayed: DataFrame) -> DataFrame:
+    """What became of each change."""
+    return changes(replayed).select("op_id", "outcome", "new_slot", "size_after")
+
+
+def snapshots(replayed: DataFrame) -> DataFrame:
+    """Each store after its last operation, whose `time` and `op_id` it notes."""
+    return replayed.where(F.col("op") == _SNAPSHOT).select(*STORE, "time", "op_id", "next_slot", "entries")

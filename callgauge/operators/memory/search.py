@@ -1,0 +1,68 @@
+"""Answering logged searches against what their store held at that moment.
+
+A store holds at most 50 entries, so a search is scored within its own row.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import let, record
+from callgauge.functions.numbers import TIE_DECIMALS, all_finite, dot, total
+from callgauge.functions.text import words
+from callgauge.operators.memory.replay import changes, replay
+from callgauge.operators.retrieval.keywords import saturation
+
+
+def _searches(ops: DataFrame, backend: str) -> DataFrame:
+    return replay(changes(ops.where(F.col("backend") == backend), "search")).where("op = 'search'")
+
+
+def _best(searches: DataFrame, scores: Column, tie_break: str, count: int) -> DataFrame:
+    """The `count` best entries of each search. `scores` has one item per entry; null skips that entry."""
+
+    def candidate(score: Column, age: Column) -> Column:
+        held = F.get("entries", age)
+        ties = {"age": age, "slot": held["entry"].try_cast("int")}
+        return record(order=-F.round(score, TIE_DECIMALS), tie=ties[tie_break], score=score, held=held)
+
+    scored = F.filter(F.transform(scores, candidate), lambda found: F.isnotnull(found["score"]))
+    best = searches.select("op_id", F.posexplode(F.slice(F.sort_array(scored), 1, count)).alias("place", "found"))
+    return best.selectExpr("op_id", "place + 1 AS rank", "found.held.entry", "found.held.text", "found.score")
+
+
+def _tokens(text: Column) -> Column:
+    return words(F.lower(F.translate(text, "_", " ")))
+
+
+def search_keys(ops: DataFrame, count: int) -> DataFrame:
+    """The keys that best fit each key search, by BM25+ over the words in the keys."""
+    keys = F.col("keys")
+
+    def weighted(token: Column) -> Column:
+        holders = F.array_size(F.filter(keys, lambda key: F.array_contains(key, token)))
+        return record(token=token, idf=F.coalesce(F.ln(F.try_divide(F.array_size(keys) + 1, holders)), F.lit(0.0)))
+
+    def scores(terms: Column) -> Column:
+        def score(key: Column) -> Column:
+            def part(term: Column) -> Column:
+                frequency = F.array_size(F.filter(key, lambda token: token == term["token"]))
+                return term["idf"] * (1 + saturation(frequency, F.array_size(key) / F.col("mean_length")))
+
+            return total(F.transform(terms, part))
+
+        return F.transform(keys, score)
+
+    searches = (
+        _searches(ops, "kv")
+        .withColumn("keys", F.transform("entries.entry", _tokens))
+        .withColumn("mean_length", F.expr("try_divide(size(flatten(keys)), size(keys))"))
+    )
+    best = _best(searches, let(F.transform(_tokens(F.col("text")), weighted), scores), "age", count)
+    return best.selectExpr("op_id", "rank", "entry AS mem_key", "score")
+
+
+def search_vectors(ops: DataFrame, count: int) -> DataFrame:
+    """The entries whose embeddings have the greatest inner product with that of each similarity search."""
+    searches = _searches(ops, "vector").where(all_finite("embedding"))
+    scores = F.transform("entries.embedding", lambda stored: F.when(all_finite(stored), dot(stored, "embedding")))
+    return _best(searches, scores, "slot", count).selectExpr("op_id", "rank", "CAST(entry AS int) AS slot", "text", "score")

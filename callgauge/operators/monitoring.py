@@ -1,0 +1,62 @@
+"""What the log of agent executions says about failures, and about how to reverse an action."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.operators.ranking import ranked
+
+# A run that does not report success has failed.
+FAILED = "is_success IS NOT TRUE"
+AGENT_NAME = "coalesce(agent, 'Unknown Agent')"
+
+UNDO_KEY = ["forward_call", "page"]
+UNDO_SCHEMA = """forward_call string, page bigint,
+    tried array<struct<run_id: bigint, undo_call: string, undo_ok: boolean>>"""
+_RUN_IDS_PER_PAGE = 100_000
+
+
+def agent_health(runs: DataFrame, minutes: int) -> DataFrame:
+    """Runs and failures per agent, in all and in the last `minutes` of the log, with the recent success rate."""
+    recent = F.col("ts") > runs.agg(F.max("ts")).scalar() - F.expr(f"INTERVAL {minutes} MINUTES")
+    outcomes = runs.withColumn("recent", recent).selectExpr("run_id", f"{AGENT_NAME} AS agent", f"{FAILED} AS failed", "recent")
+    counts = outcomes.distinct().groupBy("agent").agg(
+        F.expr("count(*) AS runs"),
+        F.expr("count_if(failed) AS failures"),
+        F.expr("count_if(recent) AS recent_runs"),
+        F.expr("count_if(recent AND failed) AS recent_failures"),
+    )
+    agents = ranked(counts, dtype="int", fail_rank=[F.desc("failures"), "agent"])
+    rate = agents.selectExpr("100D * try_divide(sum(recent_runs - recent_failures), sum(recent_runs))").scalar()
+    return agents.select(
+        "agent", "runs", "failures", "fail_rank", "recent_runs", "recent_failures", rate.alias("recent_success_rate")
+    )
+
+
+def undo_attempts(runs: DataFrame) -> DataFrame:
+    """The runs that tried to reverse an action. `page` cuts an action's attempts into ranges of run ids."""
+    tried = runs.dropna(subset=["forward_call", "undo_call", "undo_ok"])
+    return tried.selectExpr("forward_call", f"run_id DIV {_RUN_IDS_PER_PAGE} AS page", "run_id", "undo_call", "undo_ok")
+
+
+def undo_pages(attempts: DataFrame, known_pages: DataFrame) -> DataFrame:
+    """Merge attempts into the pages that they belong to. However common an action is, a page stays small."""
+    merged = attempts.unionByName(known_pages.selectExpr(*UNDO_KEY, "inline(tried)"))
+    return merged.groupBy(*UNDO_KEY).agg(F.expr("sort_array(collect_set(struct(run_id, undo_call, undo_ok))) AS tried"))
+
+
+def reversals(pages: DataFrame) -> DataFrame:
+    """Per action: its `attempts`, the first `working_undo`, and all `failed_undos` in order.
+
+    The last column grows with the action's failures; where it is not selected, Spark does not build it.
+    """
+    digests = pages.selectExpr(
+        *UNDO_KEY,
+        "size(tried) AS attempts",
+        "get(filter(tried, attempt -> attempt.undo_ok), 0) AS working",
+        "filter(tried, attempt -> NOT attempt.undo_ok).undo_call AS failed",
+    )
+    return digests.groupBy("forward_call").agg(
+        F.expr("sum(attempts) AS attempts"),
+        F.expr("min(working).undo_call AS working_undo"),
+        F.expr("flatten(sort_array(collect_list(struct(page, failed))).failed) AS failed_undos"),
+    )

@@ -1,0 +1,49 @@
+"""Fetched web pages as the text that a searching agent reads."""
+
+from html import unescape
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import is_true
+from callgauge.functions.markdown import to_markdown
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_MARKUP = "|".join(
+    (
+        r"<!--.*?(?:-->|\z)",
+        rf"<(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\z)",
+        rf"</?[a-z]{_ATTRIBUTES}(?:>|\z)",
+        r"<[!?/][^>]*+>",
+    )
+)
+
+
+def is_web_address(url: Column | str) -> Column:
+    """Whether a page was fetched over HTTP."""
+    return is_true(F.regexp_like(url, F.lit("^https?://")))
+
+
+def plain_text(html: Column | str) -> Column:
+    """The text nodes of a page, one per line, without scripts, styles and comments.
+
+    Spark cuts out the markup. Python only decodes character references, for which Spark has no table.
+    """
+
+    def joined(nodes: list[str] | None) -> str | None:
+        return None if nodes is None else "\n".join(filter(None, (unescape(node).strip() for node in nodes)))
+
+    def run(pages: pa.Array) -> pa.Array:
+        return pa.array(map(joined, pages.to_pylist()), pa.string())
+
+    return F.arrow_udf(run, "string")(F.array_remove(F.split(html, f"(?is){_MARKUP}"), ""))
+
+
+def markdown(html: Column | str) -> Column:
+    """A page as Markdown."""
+
+    def run(pages: pa.Array) -> pa.Array:
+        return pa.array(map(to_markdown, pages.to_pylist()), pa.string())
+
+    return F.arrow_udf(run, "string")(html)

@@ -1,0 +1,48 @@
+"""Passes over a table that boil it down to a few NumPy arrays of fixed size, as iterative fits need."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+Summary = list
+
+_COLLECTED_DIRECTLY = 64
+
+
+def add(left: Summary, right: Summary) -> Summary:
+    """Add two summaries item by item."""
+    return [ours + theirs for ours, theirs in zip(left, right, strict=True)]
+
+
+class Passes:
+    """Every task summarises its batches; with many tasks, a second stage merges before anything is collected."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self.partitions = rows.rdd.getNumPartitions()
+
+    def run(
+        self, summarize: Callable[[pa.RecordBatch], Summary], merge: Callable[[Summary, Summary], Summary] = add
+    ) -> Summary | None:
+        """The merged summaries of all batches; None if the table is empty."""
+
+        def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
+            if (first := next(summaries, None)) is not None:
+                yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+
+        def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return merged(summarize(batch) for batch in batches if len(batch))
+
+        def of_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return merged(pickle.loads(summary) for batch in batches for summary in batch[0].to_pylist())
+
+        partial = self.rows.mapInArrow(of_rows, "summary binary")
+        if self.partitions > _COLLECTED_DIRECTLY:
+            mergers = min(math.isqrt(self.partitions), _COLLECTED_DIRECTLY)
+            partial = partial.repartition(mergers).mapInArrow(of_summaries, "summary binary")
+        summaries = [pickle.loads(row.summary) for row in partial.collect()]
+        return reduce(merge, summaries) if summaries else None

@@ -1,0 +1 @@
+"""Rating agents and their components from pairwise votes."""

@@ -1,0 +1,91 @@
+"""Who battles whom, and what voters publish."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.text import mentions
+from callgauge.operators.ranking import latest, ranked, top_per_group
+from callgauge.operators.ratings.games import once_each
+from callgauge.session import materialize
+
+
+def outcome_and_agent_counts(battles: DataFrame) -> DataFrame:
+    """The number of `battles` per vote (`kind` outcome) and per agent on either side (`kind` agent)."""
+    named = once_each(battles, "rating", "agent_a.name AS a", "agent_b.name AS b").selectExpr(
+        "stack(3, 'outcome', rating, 'agent', a, 'agent', b) AS (kind, name)"
+    )
+    return named.dropna().groupBy("kind", "name").agg(F.expr("count(*) AS battles"))
+
+
+def busiest_agent(battles: DataFrame) -> str | None:
+    """The agent with the most battles, if there is any."""
+    leader = outcome_and_agent_counts(battles).where("kind = 'agent'").orderBy(F.desc("battles"), "name").first()
+    return leader and leader.name
+
+
+def meeting_matrix(battles: DataFrame, agents: int) -> DataFrame:
+    """How often the busiest `agents` met each other, as a full square: in all battles, ties, and the rest."""
+    subsets = "array_compact(array('all', CASE contains(rating, 'Tie') WHEN true THEN 'ties' WHEN false THEN 'no_ties' END))"
+    meetings = materialize(
+        once_each(battles, "rating", "agent_a.name AS a", "agent_b.name AS b")
+        .dropna(subset=["a", "b"])
+        .selectExpr(f"explode({subsets}) AS subset", "stack(2, a, b, b, a) AS (agent, opponent)")
+        .groupBy("subset", "agent", "opponent")
+        .agg(F.expr("count(*) AS battles"))
+    )
+    totals = meetings.groupBy("subset", "agent").agg(F.expr("sum(battles) AS total"))
+    square = (
+        top_per_group(totals, ["subset"], [F.desc("total"), "agent"], agents)
+        .selectExpr("*", "collect_list(agent) OVER (PARTITION BY subset) AS kept")
+        .selectExpr("subset", "agent", "explode(kept) AS opponent", "rank")
+    )
+    return square.join(meetings, ["subset", "agent", "opponent"], "left").selectExpr(
+        "subset", "agent", "opponent", "coalesce(battles, 0) AS battles", "rank AS agent_rank"
+    )
+
+
+def board(battles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rated agents under each category of their latest description, by name and by score.
+
+    The score is the fitted rating in that category if there is one, else the hand-set skill.
+    """
+    sides = battles.selectExpr("ts", "battle_id", "posexplode(array(agent_b, agent_a)) AS (side, described)").selectExpr(
+        "described.name AS agent", "ts", "battle_id", "side", "described.categories", "described.skill",
+        "described.modification_needed IS NOT TRUE AS usable",
+    )
+    listed = (
+        latest(sides, ["agent"], ["ts", "battle_id", "side"])
+        .join(ratings, "agent", "left_semi")
+        .selectExpr("explode(array_distinct(array_compact(categories))) AS category", "agent", "skill", "usable")
+        .join(ratings.where("rating <> 0"), ["category", "agent"], "left")
+        .selectExpr("category", "agent", "coalesce(rating, skill) AS score", "rating IS NOT NULL AS fitted", "usable")
+    )
+    return ranked(listed, ["category"], "int", name_rank=["agent"], score_rank=[F.desc("score"), "agent"])
+
+
+def find_prompts(battles: DataFrame, text: str, agent: str | None) -> DataFrame:
+    """The published prompts that mention `text`, and those on which `agent` battled, each list ranked twice."""
+    involves = F.array_contains(F.array("agent_a.name", "agent_b.name"), F.lit(agent).cast("string"))
+    searches = F.array_compact(F.array(F.when(mentions("prompt", text), "text"), F.when(involves, "agent")))
+    hits = battles.where("saved").select(F.explode(searches).alias("search_by"), "battle_id", "prompt", "likes", "dislikes")
+    return ranked(
+        hits.fillna(0, ["likes", "dislikes"]).distinct(),
+        ["search_by"],
+        likes_rank=[F.desc("likes"), "battle_id"],
+        dislikes_rank=[F.desc("dislikes"), "battle_id"],
+    )
+
+
+def contributors(battles: DataFrame, text: str) -> DataFrame:
+    """Signed-in voters ranked by likes and by published prompts; `matches` if their profile mentions `text`."""
+    matches = mentions("user_name", text) | mentions("user_bio", text) | mentions("user_role", text)
+    votes = battles.where("user_id IS NOT NULL").withColumn("matches", matches)
+    users = once_each(votes, "ts", "user_id", "user_name", "matches", "saved", "likes").groupBy("user_id").agg(
+        F.expr("max(struct(ts, battle_id, user_name, matches)) AS profile"),
+        F.expr("count_if(saved) AS saved_prompts"),
+        F.expr("sum(if(saved, coalesce(likes, 0), 0)) AS total_likes"),
+    )
+    likes, prompts = F.desc("total_likes"), F.desc("saved_prompts")
+    return ranked(users, likes_rank=[likes, prompts, "user_id"], prompts_rank=[prompts, likes, "user_id"]).select(
+        "user_id", "profile.user_name", "saved_prompts", "total_likes", "likes_rank", "prompts_rank", "profile.matches"
+    )

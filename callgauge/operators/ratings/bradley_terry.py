@@ -1,0 +1,136 @@
+"""Bradley-Terry strengths from weighted outcomes.
+
+An outcome says that the players in `winners` beat those in `losers`, `weight` times. With m the winners'
+strengths less the losers', the strengths s of a pool minimise
+
+    penalty * sum(s^2) / 2 + sum(weight * ln(1 + 10^-m)).
+
+Outcomes are counts over distinct line-ups, so their number depends on the players and not on the votes.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.operators.ranking import ranked
+from callgauge.operators.ratings.elo import BASE, INITIAL_RATING, SCALE
+from callgauge.operators.sizing import groups_fit_a_task
+from callgauge.session import materialize, small_table
+
+RATING_DECIMALS = 7
+
+_LOG_BASE = math.log(BASE)
+_MAX_STEPS = 200
+_CONVERGED = 1e-11
+
+
+def as_rating(strength: Column) -> Column:
+    """A strength on the Elo scale, without the last digits, which depend on the order of summation."""
+    return F.round(INITIAL_RATING + SCALE * strength, RATING_DECIMALS)
+
+
+def head_to_head(wins: DataFrame, *by: str) -> DataFrame:
+    """The outcomes that a win table holds."""
+    return wins.where("weight > 0").selectExpr(*by, "array(player) AS winners", "array(opponent) AS losers", "weight")
+
+
+def _conjugate_gradient(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    solution, residual, direction = np.zeros_like(target), target, target
+    for _ in range(10 * len(target)):
+        size = residual @ residual
+        if size <= 1e-12 * (target @ target):
+            break
+        image = multiply(direction)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual + (residual @ residual) / size * direction
+    return solution
+
+
+def _newton(outcome: np.ndarray, player: np.ndarray, sign: np.ndarray, weight: np.ndarray, penalty: float):
+    """Minimise the objective for a sparse design that has `sign` at (`outcome`, `player`)."""
+
+    def margins(strengths: np.ndarray) -> np.ndarray:
+        return _LOG_BASE * np.bincount(outcome, sign * strengths[player], len(weight))
+
+    def per_player(values: np.ndarray) -> np.ndarray:
+        return _LOG_BASE * np.bincount(player, sign * values[outcome])
+
+    def loss(strengths: np.ndarray) -> float:
+        return penalty * strengths @ strengths / 2 + weight @ np.logaddexp(0, -margins(strengths))
+
+    strengths = np.zeros(player.max() + 1)
+    for _ in range(_MAX_STEPS):
+        upset = np.exp(-np.logaddexp(0, margins(strengths)))
+        curvature = weight * upset * (1 - upset)
+        # Adding the mean pins the common shift that an unpenalised fit leaves open; the optimum has mean 0.
+        step = _conjugate_gradient(
+            lambda v, curvature=curvature: penalty * v + per_player(curvature * margins(v)) + weight.mean() * v.mean(),
+            per_player(weight * upset) - penalty * strengths,
+        )
+        while loss(strengths + step) > loss(strengths) * (1 + 1e-12):
+            step /= 2
+        strengths = strengths + step
+        if np.abs(step).max() < _CONVERGED:
+            return strengths - strengths.mean()
+    raise ArithmeticError("the ratings do not converge; without a penalty, all players must reach each other")
+
+
+def _fit_in_tasks(outcomes: DataFrame, by: list[str], penalty: float) -> DataFrame:
+    def fit(pool: pa.Table) -> pa.Table:
+        sides = [pool[side].combine_chunks() for side in ("winners", "losers")]
+        players = pa.concat_arrays([side.flatten() for side in sides]).dictionary_encode()
+        outcome = np.concatenate([pc.list_parent_indices(side) for side in sides])
+        sign = np.repeat([1.0, -1.0], [len(side.flatten()) for side in sides])
+        strengths = _newton(outcome, players.indices.to_numpy(), sign, pool["weight"].to_numpy(), penalty)
+        key = {name: pa.repeat(pool[name][0], len(strengths)) for name in by}
+        return pa.table({**key, "player": players.dictionary, "strength": strengths})
+
+    schema = "".join(f"{name} string, " for name in by) + "player string, strength double"
+    return outcomes.groupBy(*by).applyInArrow(fit, schema)
+
+
+def _fit_distributed(outcomes: DataFrame, by: list[str], penalty: float) -> DataFrame:
+    """The same objective as a logistic regression. Pools share no player, so one fit serves them all."""
+    line_up = [*by, "winners", "losers", "weight"]
+    appearances = outcomes.selectExpr(*line_up, "posexplode(concat(winners, losers)) AS (place, player)")
+    players = materialize(ranked(appearances.select(*by, "player").distinct(), dtype="int", number=[*by, "player"]))
+    width = players.count()
+    entry = f"struct(number - 1 AS position, if(place < size(winners), 1, -1) * {_LOG_BASE}D AS value)"
+    design = appearances.join(players, [*by, "player"]).groupBy(*line_up).agg(F.expr(f"collect_list({entry}) AS row"))
+    to_vector = F.udf(lambda row, sign: Vectors.sparse(width, [(at, sign * value) for at, value in row]), VectorUDT())
+    # The regression needs both labels, so each outcome also enters mirrored, as a loss.
+    training = materialize(
+        design.selectExpr("*", "explode(array(0, 1)) AS label").select(
+            to_vector("row", F.expr("2 * label - 1")).alias("features"), "label", "weight"
+        )
+    )
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=penalty / training.agg(F.sum("weight")).first()[0],
+        fitIntercept=False,
+        standardization=False,
+        tol=1e-14,
+        maxIter=10 * _MAX_STEPS,
+    )
+    coefficients = enumerate(regression.fit(training).coefficients.toArray().tolist(), 1)
+    fitted = players.join(small_table(outcomes.sparkSession, coefficients, "number int, strength double"), "number")
+    means = fitted.groupBy(*by).agg(F.expr("avg(strength) AS mean"))
+    return fitted.join(means, by).selectExpr(*by, "player", "strength - mean AS strength")
+
+
+def fit_strengths(outcomes: DataFrame, by: list[str], penalty: float) -> DataFrame:
+    """The `strength` of every `player`, with mean 0 in each pool; the string columns `by` name the pool.
+
+    Both sides of an outcome must have equally many players.
+    """
+    outcomes = materialize(outcomes)
+    fit = _fit_in_tasks if groups_fit_a_task(outcomes, by) else _fit_distributed
+    return fit(outcomes, by, penalty)

@@ -1,0 +1,56 @@
+"""Rating the models, tools and frameworks that agents are made of."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.operators.ratings import connectivity, games
+from callgauge.operators.ratings.bradley_terry import as_rating, fit_strengths, head_to_head
+from callgauge.session import materialize
+
+JOINT_PENALTY = 1 / 2
+
+
+def separate_ratings(battles: DataFrame) -> DataFrame:
+    """Rate each kind of component by itself, without a penalty.
+
+    Such ratings are finite only among components that reach each other through wins and ties, so each such
+    group is fitted alone, and a group of one has no rating. `diverges` marks the components that also met
+    other groups, against which their rating would grow or fall without end.
+    """
+    wins = materialize(games.win_table(games.component_games(battles), "kind"))
+    grouped = connectivity.with_groups(wins, connectivity.connected_groups(wins, "kind"), "kind")
+    pool = ["kind", "group_id"]
+    strengths = fit_strengths(head_to_head(grouped.where("group_id = opponent_group"), *pool), pool, penalty=0.0)
+    players = grouped.groupBy(*pool, "player").agg(
+        F.expr("sum(games) AS battles"), F.expr("bool_or(group_id <> opponent_group) AS diverges")
+    )
+    return players.join(strengths, [*pool, "player"], "left").select(
+        "kind", F.expr("player AS component"), "group_id", "battles", as_rating(F.col("strength")).alias("rating"),
+        "diverges",
+    )
+
+
+def joint_ratings(battles: DataFrame) -> DataFrame:
+    """Rate all components in one fit, in which a side is as strong as its components together.
+
+    Tools count only if the two sides use tools of the same category. Ties count as wins for side B.
+    """
+    line_ups = materialize(
+        games.with_components(battles).groupBy("components", "tools_comparable", F.expr("score = 1 AS a_won")).count()
+    )
+    outcomes = (
+        line_ups.selectExpr("*", "filter(components, c -> c.a <> c.b AND (c.kind <> 'tool' OR tools_comparable)) AS rivals")
+        .where("size(rivals) > 0")
+        .groupBy(
+            F.expr("'all' AS pool"),
+            F.expr("transform(rivals, c -> c.kind || ':' || if(a_won, c.a, c.b)) AS winners"),
+            F.expr("transform(rivals, c -> c.kind || ':' || if(a_won, c.b, c.a)) AS losers"),
+        )
+        .agg(F.expr("sum(count) AS weight"))
+    )
+    seen = line_ups.selectExpr("inline(components)").selectExpr("kind", "explode(array(a, b)) AS component").dropna()
+    return (
+        seen.distinct()
+        .join(fit_strengths(outcomes, ["pool"], JOINT_PENALTY), F.expr("player = kind || ':' || component"), "left")
+        .select("kind", "component", as_rating(F.coalesce("strength", F.lit(0.0))).alias("rating"))
+    )

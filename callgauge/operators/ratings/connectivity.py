@@ -1,0 +1,91 @@
+"""Which players reach each other through wins and ties: the strongly connected groups of a win table.
+
+Every player is labelled with the smallest name that it reaches and the smallest name that reaches it.
+Members of a group share both labels, so edges between differently labelled players can be dropped. This is
+repeated until each player's two labels agree, at which point they are the smallest name in its group.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.operators.sizing import groups_fit_a_task
+from callgauge.session import materialize
+
+
+def _smallest_reached(source: np.ndarray, target: np.ndarray, players: int) -> np.ndarray:
+    labels = np.arange(players)
+    while (labels[target] < labels[source]).any():
+        np.minimum.at(labels, source, labels[target])
+        labels = labels[labels]
+    return labels
+
+
+def _groups_in_tasks(wins: DataFrame, pool: str) -> DataFrame:
+    def label(table: pd.DataFrame) -> pd.DataFrame:
+        names, ends = np.unique(table[["player", "opponent"]].to_numpy(), return_inverse=True)
+        source, target = ends.reshape(-1, 2)[table["weight"] > 0].T
+        while True:
+            ahead, behind = _smallest_reached(source, target, len(names)), _smallest_reached(target, source, len(names))
+            if (ahead == behind).all():
+                return pd.DataFrame({pool: table[pool].iloc[0], "player": names, "group_id": names[ahead]})
+            inner = (ahead[source] == ahead[target]) & (behind[source] == behind[target])
+            source, target = source[inner], target[inner]
+
+    return wins.groupBy(pool).applyInPandas(label, f"{pool} string, player string, group_id string")
+
+
+def _spread_labels(players: DataFrame, edges: DataFrame, pool: str) -> DataFrame:
+    links = edges.selectExpr(pool, "stack(2, opponent, player, true, player, opponent, false) AS (player, heir, onward)")
+    labels = players.selectExpr("*", "player AS ahead", "player AS behind", "true AS changed")
+    while not labels.where("changed").isEmpty():
+        offers = (
+            labels.where("changed")
+            .join(links, [pool, "player"])
+            .groupBy(pool, F.col("heir").alias("player"))
+            .agg(F.expr("min(if(onward, ahead, NULL)) AS new_ahead"), F.expr("min(if(onward, NULL, behind)) AS new_behind"))
+        )
+        labels = materialize(
+            labels.join(offers, [pool, "player"], "left").selectExpr(
+                pool,
+                "player",
+                "least(ahead, new_ahead) AS ahead",
+                "least(behind, new_behind) AS behind",
+                "(new_ahead < ahead OR new_behind < behind) IS TRUE AS changed",
+            )
+        )
+    return labels.drop("changed")
+
+
+def _groups_by_joins(wins: DataFrame, pool: str) -> DataFrame:
+    players, edges = wins.select(pool, "player").distinct(), wins.where("weight > 0").select(pool, "player", "opponent")
+    while True:
+        labels = _spread_labels(players, edges, pool)
+        if labels.where("ahead <> behind").isEmpty():
+            return labels.selectExpr(pool, "player", "ahead AS group_id")
+        opponents = labels.withColumnRenamed("player", "opponent")
+        inner = edges.join(labels, [pool, "player"]).join(opponents, opponents.columns, "left_semi")
+        edges = materialize(inner.select(*edges.columns))
+
+
+def connected_groups(wins: DataFrame, pool: str) -> DataFrame:
+    """The `group_id` of every `player` in a materialized win table: the smallest name in its group."""
+    find = _groups_in_tasks if groups_fit_a_task(wins, [pool]) else _groups_by_joins
+    return materialize(find(wins.select(pool, "player", "opponent", "weight"), pool))
+
+
+def with_groups(wins: DataFrame, groups: DataFrame, pool: str) -> DataFrame:
+    """The win table with the player's `group_id` and the `opponent_group`."""
+    return wins.join(groups, [pool, "player"]).join(groups.toDF(pool, "opponent", "opponent_group"), [pool, "opponent"])
+
+
+def describe_groups(wins: DataFrame, groups: DataFrame, pool: str) -> DataFrame:
+    """Add to `groups` their `group_size`, whether they are `undefeated`, and whether the pool is `connected`."""
+    conceded = "group_id <> opponent_group AND weight > 0"
+    beaten = with_groups(wins, groups, pool).groupBy(pool, "opponent_group").agg(
+        F.expr("CAST(count(DISTINCT opponent) AS int) AS group_size"), F.expr(f"NOT bool_or({conceded}) AS undefeated")
+    )
+    whole = groups.groupBy(pool).agg(F.expr("min(group_id) = max(group_id) AS connected"))
+    described = groups.join(beaten.withColumnRenamed("opponent_group", "group_id"), [pool, "group_id"]).join(whole, pool)
+    return described.select(pool, "player", "group_id", "group_size", "undefeated", "connected")

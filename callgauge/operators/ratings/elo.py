@@ -1,0 +1,171 @@
+"""Elo ratings: game by game, and day by day."""
+
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.operators.folding import fold_in_order
+from callgauge.operators.ranking import ranked
+from callgauge.operators.ratings.games import from_both_sides
+from callgauge.operators.sizing import groups_fit_a_task, task_rows
+from callgauge.session import materialize, small_table
+
+# Players start at 1000; a lead of 400 means odds of 10 to 1; one game moves a rating by at most 4.
+INITIAL_RATING = 1000.0
+SCALE = 400.0
+BASE = 10.0
+K_FACTOR = 4.0
+
+# A busy day moves a rating by no more than this many games could.
+DAILY_GAME_LIMIT = 100
+
+_SETTLED = 1e-9
+_MICROSECONDS_PER_DAY = 86_400_000_000
+
+
+def expected_score(rating: float, opponent: float) -> float:
+    """The share of a point that a player is expected to take."""
+    return 1 / (1 + BASE ** ((opponent - rating) / SCALE))
+
+
+def _play(rows: Iterator) -> Iterator[tuple]:
+    """Play one segment. Rows that name a `player` give its opening rating and come before the games.
+
+    `retention` estimates how much of a change in a player's opening rating would last to the end.
+    """
+    opening, battles = {}, Counter()
+    ratings, retention = defaultdict(lambda: INITIAL_RATING), defaultdict(lambda: 1.0)
+    for row in rows:
+        if row.player is not None:
+            opening[row.player] = ratings[row.player] = row.rating
+            continue
+        battles.update((row.a, row.b))
+        if row.a != row.b:
+            expected = expected_score(ratings[row.a], ratings[row.b])
+            kept = 1 - K_FACTOR * math.log(BASE) / SCALE * expected * (1 - expected)
+            for player, sign in ((row.a, 1), (row.b, -1)):
+                ratings[player] += sign * K_FACTOR * (row.score - expected)
+                retention[player] *= kept
+    for player, count in battles.items():
+        yield player, opening.get(player, INITIAL_RATING), ratings[player], retention[player], count
+
+
+def _next_openings(rows: Iterator) -> Iterator[tuple]:
+    """Chain the outcomes of a pool's segments into better opening ratings for each of them.
+
+    Where a segment should have opened differently, a player keeps its `retention` of the difference. Elo is
+    zero-sum, so the remainder is shared among the players of the segment.
+    """
+    current = {}
+    for segment, members in groupby(rows, lambda row: row.segment):
+        outcomes = list(members)
+        if segment < 0:
+            current = {row.player: row.rating for row in outcomes}
+            continue
+        shifts = [current.get(row.player, INITIAL_RATING) - row.opening for row in outcomes]
+        released = sum((1 - row.retention) * shift for row, shift in zip(outcomes, shifts))
+        shared = released / (sum(1 - row.retention for row in outcomes) or 1)
+        for row, shift in zip(outcomes, shifts):
+            yield segment, row.player, row.opening + shift, abs(shift)
+            current[row.player] = row.rating + row.retention * shift + (1 - row.retention) * shared
+
+
+def _play_segments(games: DataFrame, openings: DataFrame, by: Sequence[str]) -> DataFrame:
+    rows = games.unionByName(openings.select(*by, "segment", "player", "rating"), allowMissingColumns=True)
+    schema = "player string, opening double, rating double, retention double, battles bigint"
+    return fold_in_order(rows, [*by, "segment"], ["time", "battle_id"], _play, schema)
+
+
+def _play_in_parallel(games: DataFrame, start: DataFrame, by: Sequence[str]) -> DataFrame:
+    numbered = ranked(games, by, game_no=["time", "battle_id"])
+    games = materialize(numbered.selectExpr("* EXCEPT (game_no)", f"(game_no - 1) DIV {task_rows(games)} AS segment"))
+    openings = start.withColumn("segment", F.lit(0))
+    while True:
+        outcomes = materialize(_play_segments(games, openings, by))
+        chain = outcomes.unionByName(start, allowMissingColumns=True)
+        schema = "segment bigint, player string, rating double, shift double"
+        openings = materialize(fold_in_order(chain, by, ["segment", "player"], _next_openings, schema))
+        if openings.where(F.col("shift") > _SETTLED).isEmpty():
+            return outcomes
+
+
+def sequential_elo(games: DataFrame, by: Sequence[str], start: DataFrame | None = None) -> DataFrame:
+    """The `rating` and `battles` of each `player` after its pool's games, taken by `time` and `battle_id`.
+
+    `start` holds earlier results to continue from. A pool with too many games for a task is cut into
+    segments, which are all played at once from guessed opening ratings. The guesses are then corrected from
+    the segments' outcomes, until each segment opens where the one before it closed. Every pass settles at
+    least one more segment, and as Elo forgets its start, a handful of passes usually settle them all.
+    """
+    games = materialize(games.select(*by, "time", "battle_id", "a", "b", "score"))
+    if start is None:
+        start = games.limit(0).selectExpr(*by, "a AS player", "score AS rating", "0L AS battles")
+    start = start.selectExpr(*by, "-1L AS segment", "player", "rating", "battles")
+    if groups_fit_a_task(games, by):
+        outcomes = _play_segments(games.withColumn("segment", F.lit(0)), start.withColumn("segment", F.lit(0)), by)
+    else:
+        outcomes = _play_in_parallel(games, start, by)
+    return (
+        outcomes.unionByName(start, allowMissingColumns=True)
+        .groupBy(*by, "player")
+        .agg(F.expr("max_by(rating, segment) AS rating"), F.expr("sum(battles) AS battles"))
+    )
+
+
+def _play_days(meetings: Iterator) -> Iterator[tuple]:
+    ratings = defaultdict(lambda: INITIAL_RATING)
+    for day, rows in groupby(meetings, lambda row: row.day):
+        surplus, battles = Counter(), Counter()
+        for row in rows:
+            surplus[row.player] += row.points - row.games * expected_score(ratings[row.player], ratings[row.opponent])
+            battles[row.player] += row.games
+        for player, count in battles.items():
+            ratings[player] += K_FACTOR * min(count, DAILY_GAME_LIMIT) * surplus[player] / count
+            yield day, player, count, ratings[player]
+
+
+def _join_days(meetings: DataFrame) -> DataFrame:
+    """`_play_days` as one join and aggregation per day, for more meetings than a task should read."""
+    expected = f"1 / (1 + pow({BASE}, (opposing - rating) / {SCALE}))"
+    gain = f"{K_FACTOR}D * least(sum(games), {DAILY_GAME_LIMIT}) * sum(points - games * {expected}) / sum(games)"
+    ratings, days = small_table(meetings.sparkSession, [], "player string, rating double"), []
+    for day in meetings.agg(F.sort_array(F.collect_set("day"))).first()[0]:
+        closing = materialize(
+            meetings.where(F.col("day") == day)
+            .join(ratings, "player", "left")
+            .join(ratings.toDF("opponent", "opposing"), "opponent", "left")
+            .fillna(INITIAL_RATING, ["rating", "opposing"])
+            .groupBy("day", "player")
+            .agg(F.expr("sum(games) AS battles"), F.expr(f"max(rating) + {gain} AS rating"))
+            .unionByName(ratings, allowMissingColumns=True)
+            .groupBy("player")
+            .agg(F.expr("max(struct(day, battles, rating)) AS newest"))
+            .select("newest.day", "player", "newest.battles", "newest.rating")
+        )
+        ratings = closing.select("player", "rating")
+        days.append(closing.where("day IS NOT NULL"))
+    return reduce(DataFrame.union, days)
+
+
+def daily_elo(games: DataFrame) -> DataFrame:
+    """Each player's `battles` and closing `rating` per UTC `day`, judged against the day's opening ratings.
+
+    Order within a day does not matter, so the games are first added up per day and pair of players.
+    """
+    sides = games.where("a <> b").select(
+        F.expr(f"(time - pmod(time, {_MICROSECONDS_PER_DAY})) DIV {_MICROSECONDS_PER_DAY} AS day"), from_both_sides()
+    )
+    meetings = materialize(
+        sides.groupBy("day", "player", "opponent").agg(F.expr("count(*) AS games"), F.expr("sum(points) AS points"))
+    )
+    if groups_fit_a_task(meetings):
+        schema = "day bigint, player string, battles bigint, rating double"
+        history = fold_in_order(meetings, [], ["day", "player", "opponent"], _play_days, schema)
+    else:
+        history = _join_days(meetings)
+    return history.withColumn("day", F.expr("date_from_unix_date(CAST(day AS int))"))

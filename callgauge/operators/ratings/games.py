@@ -1,0 +1,70 @@
+"""From the log of votes to games: two players `a` and `b`, and a's `score` of 1, 0.5 or 0."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# What each possible vote is worth to side A.
+SCORES = {"A is better": 1.0, "B is better": 0.0, "Tie": 0.5, "Both are bad": 0.5}
+
+# The kinds of component that an agent is made of, and the list whose first item names each.
+COMPONENT_LISTS = {"model": "models", "tool": "tools", "framework": "frameworks"}
+
+_SCORE = "CASE rating " + " ".join(f"WHEN '{vote}' THEN {score}D" for vote, score in SCORES.items()) + " END"
+_FLAW = f"""CASE WHEN agent_a.name IS NULL OR agent_b.name IS NULL THEN 'missing_agent'
+    WHEN ({_SCORE}) IS NULL THEN 'unknown_rating' END"""
+_GAME = ("unix_micros(ts) AS time", "agent_a.name AS a", "agent_b.name AS b", "score")
+
+
+def once_each(battles: DataFrame, *expressions: str) -> DataFrame:
+    """`battle_id` and the given SQL expressions, once per battle however often the log repeats it."""
+    return battles.selectExpr("battle_id", *expressions).distinct()
+
+
+def usable(battles: DataFrame) -> DataFrame:
+    """The log rows that name both agents and hold a known vote, with its `score`."""
+    return battles.where(f"({_FLAW}) IS NULL").selectExpr("*", f"{_SCORE} AS score")
+
+
+def quarantined(battles: DataFrame) -> DataFrame:
+    """The battles that cannot be rated, each with a `reason`."""
+    return battles.selectExpr("*", f"{_FLAW} AS reason").where("reason IS NOT NULL").dropDuplicates(["battle_id"])
+
+
+def agent_games(battles: DataFrame) -> DataFrame:
+    """One game per usable battle, with its `battle_id` and its `time` in microseconds."""
+    return once_each(usable(battles), *_GAME)
+
+
+def category_games(battles: DataFrame) -> DataFrame:
+    """The games between different agents, once for each `category` that both sides list."""
+    shared = "array_compact(array_intersect(agent_a.categories, agent_b.categories)) AS shared"
+    games = once_each(usable(battles), *_GAME, shared).where("a <> b")
+    return games.selectExpr("explode(shared) AS category", "* EXCEPT (shared)")
+
+
+def with_components(battles: DataFrame) -> DataFrame:
+    """One row per usable battle: `score`, both sides' `components` by kind, and `tools_comparable`."""
+    components = ", ".join(
+        f"struct('{kind}' AS kind, get(agent_a.{items}, 0) AS a, get(agent_b.{items}, 0) AS b)"
+        for kind, items in COMPONENT_LISTS.items()
+    )
+    comparable = "arrays_overlap(agent_a.tool_categories, agent_b.tool_categories) IS TRUE AS tools_comparable"
+    return once_each(usable(battles), "score", f"array({components}) AS components", comparable)
+
+
+def component_games(battles: DataFrame) -> DataFrame:
+    """The games between different components of the same `kind`."""
+    return with_components(battles).selectExpr("inline(components)", "score").where("a <> b")
+
+
+def from_both_sides() -> Column:
+    """A generator that shows a game as each side saw it: `player`, `opponent` and the player's `points`."""
+    return F.expr("stack(2, a, b, score, b, a, 1 - score) AS (player, opponent, points)")
+
+
+def win_table(games: DataFrame, pool: str) -> DataFrame:
+    """`games`, `wins`, `ties` and `weight` (2 per win, 1 per tie) of every ordered pair of players that met."""
+    counts = games.select(pool, from_both_sides()).groupBy(pool, "player", "opponent").agg(
+        F.expr("count(*) AS games"), F.expr("count_if(points = 1) AS wins"), F.expr("count_if(points = 0.5) AS ties")
+    )
+    return counts.selectExpr("*", "2 * wins + ties AS weight")

@@ -1,0 +1 @@
+"""The API catalog: validation, keyword and vector retrieval, and call matching."""

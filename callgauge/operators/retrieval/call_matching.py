@@ -1,0 +1,144 @@
+"""Matching the call in a model's reply to an API of the catalog.
+
+A reply matches an API if it calls the API's function and contains all of the API's checked texts. Many APIs
+share one function, such as a generic loader, so a join on the name alone would pair them all with all
+replies that use it. Such an API is therefore filed under an anchor: the rarest short piece of its checked
+texts, which every matching reply must contain.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import flat_map, let, record
+from callgauge.functions.text import DOUBLE_QUOTED, SINGLE_QUOTED, captured, find_all, regex_literal, strip
+from callgauge.session import materialize
+
+CALL_MARKER = "api_call"
+PROVIDER_MARKER = "api_provider"
+
+# By default the value of every argument identifies an API. One hub is identified by two keywords alone, and
+# its replies must carry the marker; on another, every argument but the model counts with its keyword.
+KEYWORD_HUB, IDENTIFYING_KEYWORDS = "netdepot", ("repo_or_dir", "model")
+VERBATIM_HUB = "layerbay"
+
+_NAME_CHARACTER = "[A-Za-z0-9_.]"
+_ANCHOR_LENGTH = 12
+_FEW_APIS = 8
+
+
+def _top_level_arguments(body: Column) -> Column:
+    """The pieces between the commas that are outside quotes and brackets."""
+
+    def read(state: Column, token: Column) -> Column:
+        ends = (token == ",") & (state["depth"] == 0)
+        return record(
+            depth=state["depth"] + token.isin("(", "[", "{").cast("int") - token.isin(")", "]", "}").cast("int"),
+            done=F.when(ends, F.array_append(state["done"], state["open"])).otherwise(state["done"]),
+            open=F.when(ends, "").otherwise(F.concat(state["open"], token)),
+        )
+
+    tokens = find_all(body, rf"(?s){DOUBLE_QUOTED}|{SINGLE_QUOTED}|[\w\s=.]+|.")
+    start = F.expr("struct(0 AS depth, CAST(array() AS array<string>) AS done, '' AS open)")
+    pieces = F.aggregate(tokens, start, read, lambda state: F.array_append(state["done"], state["open"]))
+    return F.array_remove(F.transform(pieces, strip), "")
+
+
+def _checked_text(argument: Column) -> Column:
+    assignment = r"\A(\w+)\s*=(?!=)\s*"
+    keyword, value = F.regexp_extract(argument, assignment, 1), F.regexp_replace(argument, assignment, "")
+    hub = F.col("hub")
+    text = (
+        F.when(hub == KEYWORD_HUB, F.when(keyword.isin(*IDENTIFYING_KEYWORDS), value))
+        .when((hub == VERBATIM_HUB) & (keyword != "model"), argument)
+        .otherwise(value)
+    )
+    return F.btrim(text, F.lit("'"))
+
+
+def _pieces(text: Column, length: Column) -> Column:
+    """The distinct substrings of a given length."""
+    pattern = F.format_string("(?s)(?=(.{%d}))", length)
+    return F.when(length == 0, F.lit([""])).otherwise(F.array_distinct(F.regexp_extract_all(text, pattern, 1)))
+
+
+def _signatures(apis: DataFrame) -> DataFrame:
+    """The distinct calls of the catalog, each with its first API. `head` is the plain tail of the name."""
+    fields = let(J.parse("record"), lambda v: record(call=J.as_string(v, ".api_call"), domain=J.as_string(v, ".domain")))
+    checked = F.array_compact(F.transform(_top_level_arguments(captured("call", r"[^(]+\((.*)\)\s*")), _checked_text))
+    return (
+        apis.select("hub", "api_id", F.inline(F.array(fields)))
+        .withColumns({"name": strip(F.substring_index("call", "(", 1)), "checked": checked})
+        .groupBy("hub", "name", "checked")
+        .agg(F.expr("min(api_id) AS api_id"), F.expr("min_by(domain, api_id) AS api_domain"))
+        .withColumn("head", F.regexp_extract("name", rf"(?<!{_NAME_CHARACTER}){_NAME_CHARACTER}*+\z", 0))
+    )
+
+
+def _anchors(signatures: DataFrame) -> DataFrame:
+    """The `anchor` of each signature. It is empty, and so found anywhere, if few APIs share the name."""
+    pieces = flat_map("checked", lambda text: _pieces(text, F.least(F.length(text), F.lit(_ANCHOR_LENGTH))))
+    options = signatures.where("size(checked) > 0").select(
+        "hub", "head", "api_id", F.explode(F.array_union(pieces, F.lit([""]))).alias("anchor")
+    )
+    key = ["hub", "head", "anchor"]
+    rarity = f"struct(if(anchor = '' AND count <= {_FEW_APIS}, 0, count), anchor)"
+    counted = options.join(options.groupBy(*key).count(), key)
+    return counted.groupBy("hub", "head", "api_id").agg(F.expr(f"min({rarity}).anchor AS anchor"))
+
+
+def _candidate() -> Column:
+    """The part of a reply that should be its call; null if the reply cannot be read."""
+
+    def call_within(section: Column) -> Column:
+        start = F.when(F.instr(section, ":") > 0, F.instr(section, ":") + 2).otherwise(1)
+        end = F.length(section) - F.length(F.substring_index(section, ")", -1))
+        return F.substr(section, start, end - start + 1)
+
+    section = F.substring_index(F.get(F.split("text", CALL_MARKER, 3), 1), PROVIDER_MARKER, 1)
+    return F.coalesce(let(section, call_within), F.when(F.col("hub") != KEYWORD_HUB, F.col("text")))
+
+
+def match_calls(responses: DataFrame, questions: DataFrame, apis: DataFrame) -> DataFrame:
+    """Per response to a known question: the first matching `api_id`, the `outcome`, and the question's `hub`.
+
+    The outcome is unparsed, hallucinated (no API matches), correct (the API has the question's domain) or
+    wrong_domain.
+    """
+    replies = responses.select("response_id", "model", "question_id", "text").distinct()
+    replies = replies.join(questions.select("question_id", "hub", "domain"), "question_id")
+    replies = materialize(replies.withColumn("candidate", _candidate()).drop("text"))
+    signatures = materialize(_signatures(apis))
+    anchors = materialize(_anchors(signatures))
+
+    lengths = anchors.groupBy("hub", "head").agg(F.expr("collect_set(length(anchor)) AS lengths"))
+    heads = F.array_distinct(find_all("candidate", rf"(?<!{_NAME_CHARACTER})({_NAME_CHARACTER}*+)\(", 1))
+    called = F.concat(F.lit(f"(?<!{_NAME_CHARACTER})"), regex_literal(F.col("name")), F.lit(r"\("))
+    matches = (
+        replies.withColumn("head", F.explode(heads))
+        .join(lengths, ["hub", "head"])
+        .withColumn("anchor", F.explode(flat_map("lengths", lambda length: _pieces(F.col("candidate"), length))))
+        .join(anchors, ["hub", "head", "anchor"])
+        .select("response_id", "api_id")
+        .join(signatures, "api_id")
+        .join(replies.select("response_id", "candidate"), "response_id")
+        .where("forall(checked, text -> contains(candidate, text))")
+        .where((F.col("name") == F.col("head")) | F.regexp_like("candidate", called))
+        .groupBy("response_id")
+        .agg(F.expr("min(api_id) AS api_id"), F.expr("min_by(api_domain, api_id) AS api_domain"))
+    )
+    outcome = """CASE WHEN candidate IS NULL THEN 'unparsed' WHEN api_id IS NULL THEN 'hallucinated'
+        WHEN api_domain = domain THEN 'correct' ELSE 'wrong_domain' END AS outcome"""
+    return replies.join(matches, "response_id", "left").selectExpr(
+        "response_id", "model", "question_id", "api_id", outcome, "hub"
+    )
+
+
+def benchmark_scores(matched: DataFrame) -> DataFrame:
+    """Per model and hub, the shares of all responses that are correct and that are hallucinated."""
+    counts = matched.groupBy("model", "hub").agg(
+        F.expr("count(*) AS responses"),
+        F.expr("count_if(outcome = 'correct') AS correct"),
+        F.expr("count_if(outcome = 'hallucinated') AS hallucinated"),
+    )
+    return counts.selectExpr("*", "correct / responses AS accuracy", "hallucinated / responses AS hallucination_rate")

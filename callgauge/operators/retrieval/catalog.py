@@ -1,0 +1,74 @@
+"""Validating contributed API records, and turning questions into prompts about the catalog."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import or_empty
+from callgauge.functions.text import words
+
+# The fields that every record must have, and those that must be short.
+REQUIRED_FIELDS = ("user_name", "api_name", "api_call", "api_version", "api_arguments", "functionality")
+SHORT_FIELDS = ("api_name", "functionality")
+MAX_WORDS = 20
+
+INSTRUCTIONS = (
+    "Solve this with a short Python program that makes one call to an API from %s.\n"
+    "Reply in five parts, each opened by its marker and a colon:\n"
+    "<<<domain>>>: the one of these domains that fits: %s\n"
+    "<<<api_call>>>: the call, on one line\n"
+    "<<<api_provider>>>: who provides the API\n"
+    "<<<explanation>>>: the steps of the solution\n"
+    "<<<code>>>: the program"
+)
+
+
+def validate_records(apis: DataFrame) -> DataFrame:
+    """Add to each API which fields are `missing` or `too_long`, whether it is `admitted`, and its key fields."""
+
+    def listing(faults: dict[str, Column]) -> Column:
+        return F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
+
+    def absent(value: Column) -> Column:
+        return F.isnull(value) | F.is_variant_null(value)
+
+    findings = {
+        "parsed": F.isnotnull(J.as_dict("value")),
+        "missing": listing({name: absent(J.at("value", f".{name}")) for name in REQUIRED_FIELDS}),
+        "too_long": listing(
+            {name: F.array_size(words(J.as_string("value", f".{name}"))) > MAX_WORDS for name in SHORT_FIELDS}
+        ),
+    }
+    return (
+        apis.withColumn("value", J.parse("record"))
+        .withColumns(findings)
+        .withColumn("admitted", F.expr("size(missing) + size(too_long) = 0"))
+        .withColumns({name: J.as_string("value", f".{name}") for name in ("api_name", "api_call", "domain")})
+        .drop("value")
+    )
+
+
+def retrieval_prompts(questions: DataFrame, hits: DataFrame, apis: DataFrame) -> DataFrame:
+    """One `prompt` per question: its text, instructions for its hub, and the records retrieved for it."""
+    domains = apis.groupBy("hub").agg(F.sort_array(F.collect_set(J.string_in("record", ".domain"))).alias("domains"))
+    retrieved = (
+        hits.join(apis.select("api_id", "record"), "api_id")
+        .groupBy("question_id")
+        .agg(F.expr("sort_array(collect_list(struct(rank, api_id, record))) AS docs"))
+    )
+    lines = F.expr(r"transform(docs, (doc, number) -> '\nAPI ' || number || ': ' || doc.record)")
+    instructions = F.format_string(INSTRUCTIONS, "hub", F.array_join("domains", ", "))
+    return (
+        questions.where("text IS NOT NULL")
+        .join(domains, "hub", "left")
+        .join(retrieved, "question_id", "left")
+        .withColumns(
+            {
+                "api_id": F.expr("docs[0].api_id"),
+                "domains": or_empty("domains"),
+                "docs_block": F.concat_ws("", F.lit("\nHere are some reference docs:"), lines),
+            }
+        )
+        .withColumn("prompt", F.concat("text", F.lit("\n"), instructions, "docs_block"))
+        .select("question_id", "hub", "api_id", "domains", "docs_block", "prompt")
+    )

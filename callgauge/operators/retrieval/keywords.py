@@ -1,0 +1,117 @@
+"""Exact BM25 retrieval over a saved inverted index. Each hub is a corpus of its own.
+
+Common words link nearly every question to nearly every record, so joining on tokens would emit all pairs.
+Instead the postings are sharded by record and searched where they lie, rarest token first. Once the
+remaining tokens cannot lift an unseen record to the top, they are looked up only for the records in the
+running (MaxScore; Turtle and Flood, 1995).
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import value_counts
+from callgauge.functions.numbers import TIE_DECIMALS, best_first
+from callgauge.operators.neighbours import MAX_NEIGHBOURS
+from callgauge.operators.ranking import top_per_group
+from callgauge.operators.tiles import Side, search_in_tiles
+
+# The BM25 parameters, and the share of the mean idf that replaces a negative one.
+K1 = 1.5
+B = 0.75
+IDF_FLOOR = 0.25
+
+POSTINGS_SCHEMA = "hub string, token string, api_id bigint, weight double"
+_TILE_QUESTIONS, _TILE_POSTINGS = 4096, 1_000_000
+
+
+def saturation(frequency: Column, relative_length: Column) -> Column:
+    """How much a token's repeats count in a text of this length, relative to the mean length."""
+    return (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * relative_length))
+
+
+def build_postings(apis: DataFrame) -> DataFrame:
+    """The `weight` that each token adds to the score of each record. Tokens lie between single spaces."""
+    records = apis.selectExpr("hub", "api_id", "record", "split(record, ' ') AS tokens")
+    hubs = records.groupBy("hub").agg(F.expr("count(*) AS records"), F.expr("avg(size(tokens)) AS mean_length"))
+    tokens = (
+        records.selectExpr("hub", "explode(array_distinct(tokens)) AS token")
+        .groupBy("hub", "token")
+        .count()
+        .join(hubs, "hub")
+        .selectExpr("hub", "token", "mean_length", "ln((records - count + 0.5D) / (count + 0.5D)) AS idf")
+    )
+    floors = tokens.groupBy("hub").agg(F.expr(f"{IDF_FLOOR}D * avg(idf) AS floor"))
+    # Copies tie, and ties go to the greater id, so the further copies of a record can never be retrieved.
+    reachable = top_per_group(records.drop("tokens"), ["hub", "record"], [F.desc("api_id")], MAX_NEIGHBOURS)
+    occurrences = reachable.selectExpr("hub", "api_id", "split(record, ' ') AS tokens").select(
+        "hub", "api_id", F.expr("size(tokens) AS length"), F.inline(value_counts("tokens")).alias("token", "frequency")
+    )
+    weight = F.expr("if(idf < 0, floor, idf)") * saturation(F.col("frequency"), F.expr("length / mean_length"))
+    weighted = occurrences.join(tokens.join(floors, "hub"), ["hub", "token"])
+    return weighted.select("hub", "token", "api_id", weight.alias("weight"))
+
+
+class _Shard:
+    """The postings of some records, arranged by token."""
+
+    def __init__(self, postings: pa.Table):
+        tokens = postings["token"].combine_chunks().dictionary_encode()
+        self.api_ids, records = np.unique(postings["api_id"].to_numpy(), return_inverse=True)
+        by_token = np.lexsort((records, tokens.indices.to_numpy()))
+        self.records, self.weights = records[by_token], postings["weight"].to_numpy()[by_token]
+        self.numbers = {token: number for number, token in enumerate(tokens.dictionary.to_pylist())}
+        self.lengths = np.bincount(tokens.indices.to_numpy())
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.swing = np.maximum.reduceat(np.abs(self.weights), self.starts)
+        self.scores, self.seen = np.zeros(len(self.api_ids)), np.zeros(len(self.api_ids), bool)
+
+    def _postings(self, token: int) -> tuple[np.ndarray, np.ndarray]:
+        span = slice(self.starts[token], self.starts[token] + self.lengths[token])
+        return self.records[span], self.weights[span]
+
+    def best(self, text: str, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best records among those that share a token with `text`."""
+        pending = [self.numbers[token] for token in text.split(" ") if token in self.numbers]
+        pending.sort(key=self.lengths.__getitem__, reverse=True)
+        touched = running = np.empty(0, int)
+        while pending:
+            records, weights = self._postings(pending.pop())
+            touched = running = np.concatenate([touched, records[~self.seen[records]]])
+            self.seen[records] = True
+            self.scores[records] += weights
+            if pending and count <= len(touched) < self.lengths[pending].sum():
+                needed = np.partition(self.scores[touched], -count)[-count] - self.swing[pending].sum() - 1e-6
+                if needed > 0:
+                    running = touched[self.scores[touched] >= needed]
+                    break
+        scores = self.scores[running]
+        self.scores[touched], self.seen[touched] = 0, False
+        for records, weights in map(self._postings, pending):
+            at = np.minimum(np.searchsorted(records, running), len(records) - 1)
+            scores += np.where(records[at] == running, weights[at], 0)
+        if len(running) > count:
+            leading = scores >= np.partition(scores, -count)[-count] - 1e-6
+            running, scores = running[leading], scores[leading]
+        top = np.lexsort((running, scores.round(TIE_DECIMALS)))[-count:]
+        return self.api_ids[running[top]], scores[top]
+
+
+def search_postings(postings: DataFrame, questions: DataFrame, count: int) -> DataFrame:
+    """The `count` best records of each question's hub: `question_id`, `rank`, `api_id` and `score`."""
+    if count > MAX_NEIGHBOURS:
+        raise ValueError(f"an index serves at most {MAX_NEIGHBOURS} records per question")
+
+    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        shard = _Shard(stored)
+        api_ids, scores = zip(*(shard.best(text, count) for text in asked["text"].to_pylist()))
+        question_ids = np.repeat(asked["question_id"].to_numpy(), [len(found) for found in api_ids])
+        return pa.table({"question_id": question_ids, "api_id": np.concatenate(api_ids), "score": np.concatenate(scores)})
+
+    asked = Side(questions.select("hub", "question_id", "text").dropna(), "question_id", _TILE_QUESTIONS)
+    found = search_in_tiles(
+        asked, Side(postings, "api_id", _TILE_POSTINGS), ["hub"], search, "question_id bigint, api_id bigint, score double"
+    )
+    best = top_per_group(found, ["question_id"], [best_first("score"), F.desc("api_id")], count)
+    return best.select("question_id", "rank", "api_id", "score")

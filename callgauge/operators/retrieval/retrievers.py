@@ -1,0 +1,76 @@
+"""The retrievers behind one signature. Each saves its index, and reuses it when it is already there."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import let
+from callgauge.functions.numbers import dot, has_direction
+from callgauge.operators.neighbours import VectorIndex
+from callgauge.operators.retrieval import keywords
+from callgauge.sources.folders import Versions
+from callgauge.sources.readers import read_records
+
+# The approximate search aims above the 90% that it promises, because it is tuned on a sample.
+TARGET_RECALL = 0.96
+
+_EXACT_CELL_ROWS, _APPROXIMATE_CELL_ROWS = 2048, 16
+
+
+def by_keywords(apis: DataFrame, questions: DataFrame, count: int, index_dir: str) -> DataFrame:
+    """The best APIs of each question's hub by BM25 over the raw records."""
+    versions = Versions(apis.sparkSession, f"{index_dir}/keywords")
+    if versions.latest() is None:
+        with versions.commit() as folder:
+            keywords.build_postings(apis).write.parquet(f"{folder}/postings.parquet")
+    postings = read_records(apis.sparkSession, f"{versions.latest()}/postings.parquet", keywords.POSTINGS_SCHEMA)
+    return keywords.search_postings(postings, questions, count)
+
+
+def _unit_vectors(rows: DataFrame, identity: str) -> DataFrame:
+    unit = let(F.sqrt(dot("embedding", "embedding")), lambda norm: F.transform("embedding", lambda item: item / norm))
+    space = F.expr("size(embedding) || ' ' || hub AS space")
+    return rows.where(has_direction("embedding")).select(space, F.expr(f"{identity} AS id"), unit.alias("vector"))
+
+
+def _vector_index(apis: DataFrame, root: str, cell_rows: int, seed: int = 0) -> VectorIndex:
+    versions = Versions(apis.sparkSession, root)
+    if saved := versions.latest():
+        return VectorIndex.load(apis.sparkSession, saved)
+    with versions.commit() as folder:
+        # The index lets the lower id win a tie; inverting the bits makes that the greater `api_id`.
+        return VectorIndex.build(_unit_vectors(apis, "~api_id"), folder, cell_rows, seed)
+
+
+def _as_hits(neighbours: DataFrame) -> DataFrame:
+    return neighbours.selectExpr("id AS question_id", "rank", "~neighbour AS api_id", "1 - distance AS score")
+
+
+def by_cosine(apis: DataFrame, questions: DataFrame, count: int, index_dir: str) -> DataFrame:
+    """The APIs of each question's hub whose embeddings are most similar to its own, exactly."""
+    index = _vector_index(apis, f"{index_dir}/vectors", _EXACT_CELL_ROWS)
+    return _as_hits(index.nearest(_unit_vectors(questions, "question_id"), count, ["cosine"]))
+
+
+def by_approximate_cosine(apis: DataFrame, questions: DataFrame, count: int, index_dir: str, seed: int = 42) -> DataFrame:
+    """At least 90% of what `by_cosine` finds, from comparing each question with a part of the catalog."""
+    index = _vector_index(apis, f"{index_dir}/cells-{seed}", _APPROXIMATE_CELL_ROWS, seed)
+    return _as_hits(index.near(_unit_vectors(questions, "question_id"), count, "cosine", TARGET_RECALL, seed))
+
+
+RETRIEVERS = {"bm25": by_keywords, "cosine": by_cosine, "approximate": by_approximate_cosine}
+
+
+def hit_rates(hits: dict[str, DataFrame], apis: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per hub and retriever, how often a question's own API came first, and how often it was found at all."""
+    key = ["question_id", "api_id"]
+    asked = questions.select("hub", *key).join(apis, "api_id", "left_semi")
+    for retriever, found in hits.items():
+        asked = asked.join(found.selectExpr(*key, f"rank AS {retriever}"), key, "left")
+    ranks = asked.unpivot("hub", list(hits), "retriever", "rank")
+    return ranks.groupBy("hub", "retriever").agg(
+        F.expr("count(*) AS questions"),
+        F.expr("count_if(rank = 1) AS hits_at_1"),
+        F.expr("count_if(rank <= 5) AS hits_at_5"),
+        F.expr("count_if(rank = 1) / count(*) AS rate_at_1"),
+        F.expr("count_if(rank <= 5) / count(*) AS rate_at_5"),
+    )

@@ -1,0 +1 @@
+"""Judging model replies and rolling the verdicts up into boards."""

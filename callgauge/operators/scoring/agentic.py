@@ -1,0 +1,53 @@
+"""Judging web-search and memory replies by whether their last chat message holds an accepted answer."""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import calls, categories
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import is_true, let, record
+from callgauge.functions.text import loosened, regex_literal
+
+# The characters that do not count when an answer is looked for. Spaces do count: they separate words.
+IGNORED_CHARACTERS = ",./-_*^()"
+
+# The look-behind allows two units so that it also sees letters outside the basic plane.
+_WORD = r"[\p{L}\p{N}]"
+_BOUNDARY = rf"(?:(?<={_WORD}{{1,2}})(?!{_WORD})|(?<!{_WORD}{{1,2}})(?={_WORD}))"
+
+
+def holds_as_words(message: Column, answer: Column) -> Column:
+    """Whether `answer` occurs in `message` with a word boundary at both ends."""
+    pattern = F.concat(F.lit(_BOUNDARY), regex_literal(answer), F.lit(_BOUNDARY))
+    return F.contains(message, answer) & F.regexp_like(message, pattern)
+
+
+def with_last_chat_step(matched: DataFrame) -> DataFrame:
+    """Add `chat_step`, the position of the last step that is no call, to agentic results."""
+    result = F.when(categories.is_agentic("category"), F.col("result"))
+    return matched.withColumn("chat_step", calls.last_chat_step(result, "syntax"))
+
+
+@cache
+def agentic_outcome() -> Column:
+    """A struct of `error_type` and `last_message`."""
+    answers = F.transform(J.as_list(J.parse("accepted")), lambda a: loosened(J.as_string(a), IGNORED_CHARACTERS))
+
+    def is_answered(message: Column) -> Column:
+        return is_true(F.exists(answers, lambda answer: holds_as_words(message, answer)))
+
+    def judged(steps: Column) -> Column:
+        def with_message(message: Column) -> Column:
+            error = (
+                F.when(F.isnull(steps), "inference_error")
+                .when(~is_true(message != ""), "no_last_message")
+                .when(~let(loosened(message, IGNORED_CHARACTERS), is_answered), "answer_not_found")
+            )
+            return record(error_type=error, last_message=F.when(message != "", message))
+
+        return let(J.as_string(F.get(steps, "chat_step")), with_message)
+
+    only_turn = let(J.as_list(J.parse("result")), lambda turns: F.when(F.array_size(turns) == 1, turns[0]))
+    return let(J.as_list(only_turn), judged)

@@ -1,0 +1,186 @@
+"""The rules for one argument of a call: does it have the right kind, and is its value accepted?
+
+Everything that depends only on the test case is worked out once per case, as a parameter's `expectation`.
+Checking an argument, which happens once per model, then comes down to a few comparisons of strings.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions import literals
+from callgauge.functions.arrays import classify, is_true, let, or_empty, record
+from callgauge.functions.text import loosened
+
+# The type tags of Python, Java and JavaScript parameters, by the kind of value that they call for.
+# Every other tag calls for a string.
+TAGS_BY_KIND = {
+    "integer": ["integer", "byte", "short", "long", "Bigint"],
+    "float": ["float", "double"],
+    "boolean": ["boolean", "Boolean"],
+    "list": ["list", "array", "tuple", "Array", "ArrayList", "Set", "Queue", "Stack"],
+    "dict": ["dict", "HashMap", "Hashtable"],
+}
+
+# The characters that do not count when strings are compared, so that "May 5, 2025" equals "may 5 2025".
+IGNORED_CHARACTERS = " ,./-_*^"
+
+_MISMATCH_ERRORS = {"value_error:string": ["string"], "value_error:list/tuple": ["list"]}
+
+
+def _sample_kind(values: Column) -> Column:
+    """The kind of the first value other than "", which only says that leaving out is allowed."""
+    return J.kind(F.get(F.filter(values, lambda value: ~J.is_blank(value)), 0))
+
+
+def _key(value: Column, loose: Column) -> Column:
+    text = F.when(loose, loosened(J.as_string(value), IGNORED_CHARACTERS))
+    return F.coalesce(F.concat(F.lit("~"), text), J.equality_key(value))
+
+
+def _compared_items(value: Column, comparison: Column) -> Column:
+    """The items of a value that is compared as a list, where "" counts as empty; else the value alone."""
+    items = F.coalesce(J.as_list(value), F.when(J.is_blank(value), F.array()))
+    return F.when(comparison.isin("list", "dicts"), items).otherwise(F.array(value))
+
+
+def _item_keys(value: Column, comparison: Column) -> Column:
+    return F.transform(_compared_items(value, comparison), lambda item: _key(item, comparison != "plain"))
+
+
+def _dict_shape(accepted: Column) -> Column:
+    def choices(_: Column, options: Column) -> Column:
+        values = or_empty(J.as_list(options))
+        return record(optional=F.exists(values, J.is_blank), keys=F.transform(values, lambda v: _key(v, F.lit(True))))
+
+    return F.transform_values(J.as_dict(accepted), choices)
+
+
+def expectation(spec: Column, options: Column) -> Column:
+    """What a parameter must be, given its declaration `spec` and the array of its accepted values.
+
+    A parameter is a `variable` if its accepted values are not of the declared kind, as when a name stands
+    for a number. `comparison` is how values are matched: plain, string, list, dict or dicts.
+    """
+    tag, item_tag = J.as_string(spec, ".type"), J.as_string(spec, ".items.type")
+    kinds = record(
+        kind=classify(tag, TAGS_BY_KIND, "string"),
+        item_kind=classify(item_tag, TAGS_BY_KIND, "string"),
+        sample_kind=_sample_kind(options),
+    )
+
+    def item_sample(option: Column) -> Column:
+        return let(J.as_list(option), lambda items: F.when(F.isnull(items), "any").otherwise(_sample_kind(items)))
+
+    def accepted(comparison: Column) -> Column:
+        as_dicts = comparison.isin("dict", "dicts")
+        candidates = F.filter(options, lambda option: (comparison == "dicts") | ~J.is_blank(option))
+        shapes = F.transform(candidates, lambda o: F.transform(_compared_items(o, comparison), _dict_shape))
+        return record(
+            comparison=comparison,
+            keys=F.when(~as_dicts, F.transform(options, lambda option: _item_keys(option, comparison))),
+            shapes=F.when(as_dicts, shapes),
+        )
+
+    def build(expected: Column) -> Column:
+        kind = expected["kind"]
+        variable = is_true(expected["sample_kind"] != kind)
+        comparison = (
+            F.when(variable | ~kind.isin("string", "list", "dict"), "plain")
+            .when((kind == "list") & (expected["item_kind"] == "dict"), "dicts")
+            .otherwise(kind)
+        )
+        return record(
+            tag=tag,
+            item_tag=item_tag,
+            kinds=expected,
+            variable=variable,
+            item_samples=F.when(kind == "list", F.transform(options, item_sample)),
+            accepted=let(comparison, accepted),
+        )
+
+    return let(kinds, build)
+
+
+def _type_error(value: Column, kind: Column, expected: Column) -> Column:
+    kinds = expected["kinds"]
+
+    def items_fit(others: Column) -> Column:
+        return F.exists(
+            expected["item_samples"],
+            lambda sample: is_true(sample == "any") | F.forall(others, lambda other: is_true(other == sample)),
+        )
+
+    other_kinds = F.array_remove(F.transform(J.as_list(value), J.kind), kinds["item_kind"])
+    return F.when(~is_true(kind.isin(kinds["kind"], kinds["sample_kind"])), "type_error:simple").when(
+        (kind == "list") & (kinds["kind"] == "list") & ~let(other_kinds, items_fit), "type_error:nested"
+    )
+
+
+def _dict_error(value: Column, shape: Column) -> Column:
+    def against(given: Column) -> Column:
+        known = F.forall(F.map_keys(given), lambda name: F.map_contains_key(shape, name))
+        complete = F.forall(
+            F.map_entries(shape), lambda key: key["value"]["optional"] | F.map_contains_key(given, key["key"])
+        )
+        allowed = F.forall(
+            F.map_entries(given),
+            lambda item: F.array_contains(shape[item["key"]]["keys"], _key(item["value"], F.lit(True))),
+        )
+        return F.when(~is_true(known & complete), "value_error:dict_key").when(~allowed, "value_error:dict_value")
+
+    return let(J.as_dict(value), against)
+
+
+def _dicts_error(dicts: Column, shapes: Column) -> Column:
+    """Null if the dicts fit some accepted list of dicts by position, else what is wrong with the last one."""
+
+    def against(option: Column) -> Column:
+        first_error = F.get(F.array_compact(F.zip_with(dicts, option, _dict_error)), 0)
+        equally_many = F.array_size(option) == F.array_size(dicts)
+        return F.when(equally_many, first_error).otherwise("value_error:list_dict_count")
+
+    def unless_any_fits(errors: Column) -> Column:
+        last = F.coalesce(F.try_element_at(errors, F.lit(-1)), F.lit("value_error:dict_key"))
+        return F.when(F.forall(errors, lambda error: F.isnotnull(error)), last)
+
+    return let(F.transform(shapes, against), unless_any_fits)
+
+
+def _value_error(value: Column, accepted: Column) -> Column:
+    comparison = accepted["comparison"]
+    dicts_error = let(_compared_items(value, comparison), lambda dicts: _dicts_error(dicts, accepted["shapes"]))
+    return F.when(F.isnotnull(accepted["shapes"]), dicts_error).when(
+        ~is_true(F.array_contains(accepted["keys"], _item_keys(value, comparison))),
+        classify(comparison, _MISMATCH_ERRORS, "value_error:others"),
+    )
+
+
+def argument_error(argument: Column, expected: Column, language: Column) -> Column:
+    """What is wrong with a decoded argument, if anything: a type_error, or else a value_error.
+
+    Java and JavaScript arguments must be strings, which are read as literals of the declared type. In
+    Python, an integer will do where a float is expected.
+    """
+    is_python = language == "python"
+
+    def literal(text: Column) -> Column:
+        parts = (text, expected["tag"], expected["item_tag"])
+        return F.when(language == "java", literals.java_literal(*parts)).otherwise(literals.js_literal(*parts))
+
+    def error(value: Column) -> Column:
+        kind = (
+            F.when(~is_python, J.kind(value))
+            .when((argument["kind"] == "integer") & (expected["kinds"]["kind"] == "float"), "float")
+            .otherwise(argument["kind"])
+        )
+        type_error = let(kind, lambda known: _type_error(value, known, expected))
+        return F.coalesce(type_error, _value_error(value, expected["accepted"]))
+
+    source = F.try_parse_json(argument["value"]).cast("string")
+    as_json = F.when(is_python, argument["value"]).otherwise(let(source, literal))
+    return (
+        F.when(is_python | (argument["kind"] == "string"), let(F.try_parse_json(as_json), error))
+        .when(language == "java", "type_error:java")
+        .otherwise("type_error:js")
+    )

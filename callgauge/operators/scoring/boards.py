@@ -1,0 +1,194 @@
+"""Ranked boards, as numbers and as the tables that are published."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.numbers import best_first
+from callgauge.functions.prompt_formats import CONFIGS
+from callgauge.operators.ranking import ranked
+from callgauge.operators.scoring.verdicts import accuracies
+
+SUMMARY = "summary"
+
+# The items of each published board, in order, with their column headings.
+SECTION_BOARDS = {
+    "non_live": {
+        "non_live": "Non-Live Overall Acc",
+        SUMMARY: "AST Summary",
+        "simple": "Simple AST",
+        "simple_python": "Python Simple AST",
+        "simple_java": "Java Simple AST",
+        "simple_javascript": "JavaScript Simple AST",
+        "multiple": "Multiple AST",
+        "parallel": "Parallel AST",
+        "parallel_multiple": "Parallel Multiple AST",
+        "irrelevance": "Irrelevance Detection",
+    },
+    "live": {
+        "live": "Live Overall Acc",
+        SUMMARY: "AST Summary",
+        "live_simple": "Python Simple AST",
+        "live_multiple": "Python Multiple AST",
+        "live_parallel": "Python Parallel AST",
+        "live_parallel_multiple": "Python Parallel Multiple AST",
+        "live_irrelevance": "Irrelevance Detection",
+        "live_relevance": "Relevance Detection",
+    },
+    "multi_turn": {
+        "multi_turn": "Multi Turn Overall Acc",
+        "multi_turn_base": "Base",
+        "multi_turn_miss_func": "Miss Func",
+        "multi_turn_miss_param": "Miss Param",
+        "multi_turn_long_context": "Long Context",
+    },
+    "agentic": {
+        "agentic": "Agentic Overall Acc",
+        "web_search": "Web Search Summary",
+        "web_search_base": "Web Search Base",
+        "web_search_no_snippet": "Web Search No Snippet",
+        "memory": "Memory Summary",
+        "memory_kv": "Memory KV",
+        "memory_vector": "Memory Vector",
+        "memory_rec_sum": "Memory Recursive Summarization",
+    },
+}
+OVERALL_BOARD = {
+    "non_live": "Non-Live AST Acc",
+    "simple": "Non-Live Simple AST",
+    "multiple": "Non-Live Multiple AST",
+    "parallel": "Non-Live Parallel AST",
+    "parallel_multiple": "Non-Live Parallel Multiple AST",
+    "live": "Live Acc",
+    "live_simple": "Live Simple AST",
+    "live_multiple": "Live Multiple AST",
+    "live_parallel": "Live Parallel AST",
+    "live_parallel_multiple": "Live Parallel Multiple AST",
+    "multi_turn": "Multi Turn Acc",
+    "multi_turn_base": "Multi Turn Base",
+    "multi_turn_miss_func": "Multi Turn Miss Func",
+    "multi_turn_miss_param": "Multi Turn Miss Param",
+    "multi_turn_long_context": "Multi Turn Long Context",
+    "agentic": "Agentic Acc",
+    "web_search": "Web Search Acc",
+    "web_search_base": "Web Search Base",
+    "web_search_no_snippet": "Web Search No Snippet",
+    "memory": "Memory Acc",
+    "memory_kv": "Memory KV",
+    "memory_vector": "Memory Vector",
+    "memory_rec_sum": "Memory Recursive Summarization",
+    "live_relevance": "Relevance Detection",
+    "all_irrelevance": "Irrelevance Detection",
+}
+USAGE_HEADINGS = {
+    "cost": "Total Cost ($)",
+    "latency_mean": "Latency Mean (s)",
+    "latency_std": "Latency Standard Deviation (s)",
+    "latency_p95": "Latency 95th Percentile (s)",
+}
+FORMAT_HEADINGS = {"max_delta": "Format Sensitivity Max Delta", "std": "Format Sensitivity Standard Deviation"}
+
+
+def _shown(value: Column, pattern: str) -> Column:
+    return F.when(F.isnotnull(value), F.format_string(pattern, value)).otherwise("N/A")
+
+
+def _percent(share: Column) -> Column:
+    return _shown(share * 100, "%.2f%%")
+
+
+def _decimals(headings: Mapping[str, str]) -> list[Column]:
+    return [_shown(F.col(name), "%.2f").alias(heading) for name, heading in headings.items()]
+
+
+def _in_rank_order(board: DataFrame, *columns: Column) -> DataFrame:
+    return board.orderBy("rank").select(F.col("rank").alias("Rank"), *columns)
+
+
+def _model_heading() -> Column:
+    return F.col("display_name").alias("Model")
+
+
+def nodes_by_model(tree: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per scored model, with its registry columns and its score tree as the map `nodes`."""
+    node = F.struct("node", F.struct("accuracy", "display", "complete"))
+    return tree.groupBy("model").agg(F.map_from_entries(F.collect_list(node)).alias("nodes")).join(registry, "model")
+
+
+def section_standings(models: DataFrame) -> DataFrame:
+    """One row per section `board` and model, with its `rank` and the map `items` of values to show."""
+    nodes = F.col("nodes")
+
+    def standing(board: str) -> Column:
+        own = nodes[board]
+        values = (
+            F.when(own["complete"], own["accuracy"]) if item == SUMMARY else nodes[item]["display"]
+            for item in SECTION_BOARDS[board]
+        )
+        items = F.map_from_arrays(F.lit(list(SECTION_BOARDS[board])), F.array(*values))
+        return F.struct(F.lit(board).alias("board"), own["accuracy"].alias("accuracy"), items.alias("items"))
+
+    rows = models.select("model", "display_name", F.inline(F.array(*map(standing, SECTION_BOARDS))))
+    return ranked(rows, ["board"], "int", rank=[best_first("accuracy"), "model"])
+
+
+def section_table(standings: DataFrame, board: str) -> DataFrame:
+    """One section board as it is published."""
+    values = (_percent(F.col("items")[item]).alias(heading) for item, heading in SECTION_BOARDS[board].items())
+    return _in_rank_order(standings.where(F.col("board") == board), _model_heading(), *values)
+
+
+def format_sensitivity(verdicts: DataFrame) -> DataFrame:
+    """Per scored model, its scores by prompt format (`configs`) and how far their accuracies are apart.
+
+    The statistics are in percentage points, and null for a model without format results.
+    """
+    scores = accuracies(verdicts, "model", "config")
+    tested = F.isnotnull("config")
+    points = F.when(tested, F.col("accuracy") * 100)
+    score = F.when(tested, F.struct("config", "correct_count", "total_count", "accuracy"))
+    spread = scores.groupBy("model").agg(
+        F.sort_array(F.collect_list(score)).alias("configs"),
+        F.when(F.count(points) == 1, 0.0).otherwise(F.var_samp(points)).alias("variance"),
+        (F.max(points) - F.min(points)).alias("max_delta"),
+    )
+    return spread.withColumn("std", F.sqrt("variance"))
+
+
+def format_standings(sensitivity: DataFrame, registry: DataFrame) -> DataFrame:
+    """Rank the models by their sensitivity: the least steady first, and the untested last."""
+    named = sensitivity.join(registry.select("model", "display_name"), "model")
+    return ranked(named, dtype="int", rank=[best_first("max_delta"), "model"])
+
+
+def format_table(standings: DataFrame) -> DataFrame:
+    """The format board as it is published."""
+    by_config = F.map_from_arrays("configs.config", "configs.accuracy")
+    values = (_percent(by_config[config]).alias(config) for config in CONFIGS)
+    return _in_rank_order(standings, _model_heading(), *_decimals(FORMAT_HEADINGS), *values)
+
+
+def overall_standings(models: DataFrame, usage: DataFrame, sensitivity: DataFrame) -> DataFrame:
+    """Rank the models by their overall accuracy, with cost, latency and format sensitivity beside it."""
+    rows = models.join(usage, "model").join(sensitivity.drop("configs"), "model")
+    return ranked(rows, dtype="int", rank=[best_first("nodes.overall.accuracy"), "model"])
+
+
+def overall_table(standings: DataFrame) -> DataFrame:
+    """The overall board as it is published."""
+
+    def node(name: str, heading: str) -> Column:
+        return _percent(F.col("nodes")[name]["display"]).alias(heading)
+
+    return _in_rank_order(
+        standings,
+        node("overall", "Overall Acc"),
+        _model_heading(),
+        F.col("url").alias("Model Link"),
+        *_decimals(USAGE_HEADINGS),
+        *(node(name, heading) for name, heading in OVERALL_BOARD.items()),
+        *_decimals(FORMAT_HEADINGS),
+        F.col("org").alias("Organization"),
+        F.col("license").alias("License"),
+    )

@@ -1,0 +1,151 @@
+"""Judging multi-turn conversations from their logs. No call is executed.
+
+The case's `replay_log` is the truth and the result's `inference_log` is the model's side. Both hold, per
+turn, the calls made, what the tools returned, and the tools' state afterwards.
+"""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import categories
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import flat_map, is_true, length_of, let, or_empty, record
+
+
+def _structure_error() -> Column:
+    return let(
+        F.array_size(J.as_list(J.parse("result"))),
+        lambda turns: F.when(F.isnull(turns), "inference_error").when(
+            turns != length_of("replay_log"), "force_terminated"
+        ),
+    )
+
+
+def _turns(with_calls: bool) -> Column:
+    """The turns whose truth has calls, or has none: their number `turn`, the `truth` and the model's `own`."""
+    paired = F.transform(
+        or_empty("replay_log"), lambda truth, turn: record(turn=turn, truth=truth, own=F.get("inference_log", turn))
+    )
+    return F.filter(paired, lambda pair: (length_of(pair["truth"]["calls"]) > 0) == with_calls)
+
+
+def _so_far(log: str, field: str, turn: Column) -> Column:
+    """The non-null calls or outputs of a log from the first turn through `turn`."""
+    return F.array_compact(flat_map(F.slice(or_empty(log), 1, turn + 1), lambda logged: logged[field]))
+
+
+def _missing_outputs(pair: Column) -> Column:
+    wanted = F.array_compact(or_empty(pair["truth"]["outputs"]))
+
+    def short_of(obtained: Column) -> Column:
+        def times(outputs: Column, output: Column) -> Column:
+            return F.array_size(F.filter(outputs, lambda other: other == output))
+
+        counted = F.transform(
+            F.array_distinct(wanted),
+            lambda output: record(output=output, expected=times(wanted, output), obtained=times(obtained, output)),
+        )
+        return F.filter(counted, lambda count: count["obtained"] < count["expected"])
+
+    return let(_so_far("inference_log", "outputs", pair["turn"]), short_of)
+
+
+def _state_differences(pair: Column) -> Column:
+    def in_class(name: Column, truth: Column, own: Column) -> Column:
+        def difference(attribute: Column) -> Column:
+            sides = F.array(attribute["value"], own[attribute["key"]])
+            how = F.when(F.isnull(sides[1]), "missing").when(
+                F.array_size(F.array_distinct(F.transform(sides, J.equality_key))) > 1, "changed"
+            )
+            return record(class_name=name, attribute=attribute["key"], difference=how)
+
+        public = F.filter(J.members(truth), lambda attribute: ~attribute["key"].startswith("_"))
+        return F.filter(F.transform(public, difference), lambda found: F.isnotnull(found["difference"]))
+
+    def against(own_state: Column) -> Column:
+        def compare(tool: Column) -> Column:
+            return let(J.as_dict(own_state[tool["key"]]), lambda own: in_class(tool["key"], tool["value"], own))
+
+        return F.when(F.isnotnull(own_state), flat_map(J.members(J.parse(pair["truth"]["state"])), compare))
+
+    # States that are equal as text, as most are, need no parsing.
+    differ = pair["truth"]["state"] != pair["own"]["state"]
+    return F.when(differ, let(J.as_dict(J.parse(pair["own"]["state"])), against))
+
+
+@cache
+def conversation_outcome() -> Column:
+    """A struct of `error_type` and the `failed_turn` in which it arose; null for a valid conversation."""
+
+    def failure(error: Column, turn: Column) -> Column:
+        return let(error, lambda known: F.when(F.isnotnull(known), record(error_type=known, failed_turn=turn)))
+
+    def first_failure(found: Column, pair: Column) -> Column:
+        error = (
+            F.when(length_of(pair["own"]["calls"]) == 0, "empty_turn_model_response")
+            .when(length_of(_state_differences(pair)) > 0, "instance_state_mismatch")
+            .when(length_of(_missing_outputs(pair)) > 0, "execution_response_mismatch")
+        )
+        return F.coalesce(found, failure(error, pair["turn"]))
+
+    return F.aggregate(_turns(with_calls=True), failure(_structure_error(), F.lit(None).cast("int")), first_failure)
+
+
+def _complete(matched: DataFrame) -> DataFrame:
+    """The multi-turn results that have as many turns as their truth."""
+    return matched.where(categories.is_multi_turn("category")).where(F.isnull(_structure_error()))
+
+
+def _active_turns(matched: DataFrame) -> DataFrame:
+    return _complete(matched).select("*", F.explode(_turns(with_calls=True)).alias("pair"))
+
+
+def missing_outputs(matched: DataFrame) -> DataFrame:
+    """The outputs that a turn expects more often than the model had obtained them by then."""
+    return _active_turns(matched).select("model", "entry_id", "pair.turn", F.inline(_missing_outputs(F.col("pair"))))
+
+
+def state_differences(matched: DataFrame) -> DataFrame:
+    """The public attributes that the model's tools lack, or hold with another value, after a turn."""
+    differences = _state_differences(F.col("pair"))
+    return _active_turns(matched).select("model", "entry_id", "pair.turn", F.inline(differences))
+
+
+def method_order(matched: DataFrame) -> DataFrame:
+    """Per turn, how many of the methods expected so far the model called in order, extra calls allowed."""
+
+    def methods(log: str) -> Column:
+        return F.transform(_so_far(log, "calls", F.col("pair.turn")), lambda call: F.substring_index(call, "(", 1))
+
+    def progress(expected: Column) -> Column:
+        def advance(done: Column, method: Column) -> Column:
+            return done + is_true(F.get(expected, done) == method).cast("int")
+
+        in_order = F.aggregate(methods("inference_log"), F.lit(0), advance)
+        return record(expected=F.array_size(expected), matched=in_order)
+
+    return (
+        _active_turns(matched)
+        .select("model", "entry_id", "pair.turn", F.inline(F.array(let(methods("replay_log"), progress))))
+        .withColumn("in_order", F.col("matched") == F.col("expected"))
+    )
+
+
+def unwanted_calls(matched: DataFrame) -> DataFrame:
+    """Per conversation with turns that call for no tool, how often the model called one anyway."""
+    busy = F.filter("idle", lambda pair: length_of(pair["own"]["calls"]) > 0)
+    return (
+        _complete(matched)
+        .withColumn("idle", _turns(with_calls=False))
+        .where(F.array_size("idle") > 0)
+        .select(
+            "model",
+            "entry_id",
+            F.array_size("idle").alias("idle_turns"),
+            F.array_size(F.flatten(busy["own"]["calls"])).alias("unwanted_calls"),
+            F.get(busy, 0)["turn"].alias("first_turn"),
+            (F.array_size(busy) == 0).alias("valid"),
+        )
+    )

@@ -1,0 +1,103 @@
+"""Matching the log of model replies to the entries that they answer, and decoding them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import calls, categories, literals, prompt_formats
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import is_true, let
+from callgauge.functions.text import strip
+from callgauge.operators.ranking import latest
+from callgauge.operators.testset.entries import all_entries
+from callgauge.operators.testset.function_docs import PROPERTIES
+
+CALL_MARKER = "<<function>>"
+
+
+def current_results(writes: DataFrame) -> DataFrame:
+    """The write that counts for each model and entry: the latest, and among those the last to arrive."""
+    return latest(writes, ["model", "entry_id"], ["written_at", "write_id"])
+
+
+def matched_results(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:
+    """The current results of registered models for scored entries, with all columns of their case.
+
+    `syntax` and `tagged` say how the model was asked to write its calls, and `language` what they are in.
+    """
+    entries = all_entries(cases).where(~categories.is_prerequisite("category"))
+    entries = entries.withColumns(
+        {
+            "syntax": F.coalesce(prompt_formats.setting("config", "ret_fmt"), F.lit("python")),
+            "tagged": is_true(prompt_formats.setting("config", "tool_call_tag")),
+            "language": categories.dataset_language("dataset"),
+        }
+    )
+    return (
+        current_results(writes)
+        .join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
+        .join(entries, "entry_id")
+        .withColumn("syntax", F.when(F.col("is_fc_model"), "native").otherwise(F.col("syntax")))
+    )
+
+
+def unmatched_results(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:
+    """The results that cannot be scored, each with a `reason`."""
+    reason = (
+        F.when(F.isnull("registered"), "unknown_model")
+        .when(F.isnotnull("case_id"), None)
+        .when(categories.category_of("entry_id").rlike(categories.RETIRED_CATEGORIES), "retired_category")
+        .otherwise("unknown_entry")
+    )
+    return (
+        writes.select("model", "entry_id")
+        .distinct()
+        .join(registry.select("model", F.lit(True).alias("registered")), "model", "left")
+        .join(all_entries(cases).select("entry_id", "case_id"), "entry_id", "left")
+        .select("model", "entry_id", reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+
+
+def single_turn(matched: DataFrame) -> DataFrame:
+    """The matched results that consist of one reply."""
+    return matched.where(categories.is_single_turn("category"))
+
+
+def with_calls(matched: DataFrame) -> DataFrame:
+    """Add the decoding `status` and the typed `calls` of single-turn results; both are null for others."""
+    wanted = categories.is_single_turn("category")
+    decoded = calls.decode(F.when(wanted, F.col("result")), F.when(wanted, F.col("syntax")), "tagged")
+    return matched.withColumn("decoded", decoded).selectExpr("* EXCEPT (decoded)", "decoded.*")
+
+
+def call_strings(matched: DataFrame) -> DataFrame:
+    """One row per decoded call, as Python source."""
+    sources = calls.render("result", "syntax", "tagged")
+    return single_turn(matched).select("model", "entry_id", F.posexplode(sources).alias("call_no", "call_text"))
+
+
+def delimited_calls(results: DataFrame) -> DataFrame:
+    """The call texts of replies that separate calls by a marker; the first two pieces echo the request."""
+    pieces = F.transform(F.split(J.string_in("result"), CALL_MARKER), strip)
+    texts = F.filter(pieces, lambda piece, position: (position >= 2) & (piece != ""))
+    return results.select("model", "entry_id", F.posexplode(texts).alias("call_no", "call_text"))
+
+
+def typed_literals(matched: DataFrame, language: str) -> DataFrame:
+    """The string arguments of Java or JavaScript calls, read as the type that the case declares for them."""
+    convert = {"java": literals.java_literal, "javascript": literals.js_literal}[language]
+    replies = with_calls(matched.where(F.col("category") == f"simple_{language}"))
+    replies = replies.withColumn("declared", J.as_dict(J.parse("function_docs"), f"[0]{PROPERTIES}"))
+
+    def declared_string(argument: Column) -> Column:
+        return (argument["kind"] == "string") & F.map_contains_key("declared", argument["param"])
+
+    spec = F.try_element_at("declared", "param")
+    typed = let(J.string_in("value"), lambda text: convert(text, F.col("tag"), F.col("item_tag")))
+    return (
+        replies.select("*", F.posexplode_outer("calls").alias("call_no", "call"))
+        .select("*", F.inline(F.filter("call.args", declared_string)))
+        .withColumns({"tag": J.as_string(spec, ".type"), "item_tag": J.as_string(spec, ".items.type")})
+        .withColumn("typed", calls.describe_json(typed))
+        .select("model", "entry_id", "call_no", "param", "tag", "typed.*")
+    )

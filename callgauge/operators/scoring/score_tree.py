@@ -1,0 +1,92 @@
+"""Rolling category accuracies up to the overall score.
+
+Every node of the tree is a weighted sum of leaves. The weights are worked out here, ahead of the job, so the
+whole roll-up is one aggregation however deep the tree is.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# The children of each inner node, with their weights.
+CHILDREN = {
+    "simple": dict.fromkeys(["simple_python", "simple_java", "simple_javascript"], 1),
+    "non_live": dict.fromkeys(["simple", "multiple", "parallel", "parallel_multiple"], 1),
+    "live": dict.fromkeys(["live_simple", "live_multiple", "live_parallel", "live_parallel_multiple"], 1),
+    "multi_turn": dict.fromkeys(
+        ["multi_turn_base", "multi_turn_miss_func", "multi_turn_miss_param", "multi_turn_long_context"], 1
+    ),
+    "web_search": dict.fromkeys(["web_search_base", "web_search_no_snippet"], 1),
+    "memory": dict.fromkeys(["memory_kv", "memory_vector", "memory_rec_sum"], 1),
+    "agentic": dict.fromkeys(["web_search", "memory"], 1),
+    "all_irrelevance": dict.fromkeys(["irrelevance", "live_irrelevance"], 1),
+    "overall": {"non_live": 10, "live": 10, "all_irrelevance": 10, "multi_turn": 30, "agentic": 40},
+}
+
+# The node whose categories count by their number of entries instead of equally.
+WEIGHTED_BY_SIZE = "live"
+
+# The inner nodes that are shown only if all their categories were run.
+SHOWN_ONLY_IF_COMPLETE = ("simple", "web_search", "memory", "all_irrelevance")
+
+
+def leaf_shares(node: str) -> dict[str, float]:
+    """How much each category counts towards a node, were all of equal size."""
+    if node not in CHILDREN:
+        return {node: 1.0}
+    whole = sum(CHILDREN[node].values())
+    return {
+        leaf: share * weight / whole
+        for child, weight in CHILDREN[node].items()
+        for leaf, share in leaf_shares(child).items()
+    }
+
+
+LEAVES = (*leaf_shares("overall"), "live_relevance")
+
+
+def _leaf_scores(scores: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Every leaf for every scored model. One that was not run scores 0 on all of its entries."""
+    score = F.when(F.col("category").isin(*LEAVES), F.struct("category", F.struct("accuracy", "total_count")))
+    models = scores.groupBy("model").agg(F.map_from_entries(F.collect_list(score)).alias("scores"))
+    return (
+        models.select("*", F.explode(F.lit(list(LEAVES))).alias("category"))
+        .join(sizes, "category", "left")
+        .selectExpr(
+            "model",
+            "category",
+            "scores[category] IS NOT NULL AS run",
+            "coalesce(scores[category].accuracy, 0) AS accuracy",
+            "coalesce(scores[category].total_count, entries, 0) AS total_count",
+        )
+    )
+
+
+def roll_up(scores: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row per scored model and node, from category `scores` and the categories' `sizes`.
+
+    `complete` says that every category below the node was run. `display` is the accuracy to show, which is
+    null where a missing category would make it misleading.
+    """
+    shares = {node: leaf_shares(node) for node in (*LEAVES, *CHILDREN)}
+    above = {
+        leaf: ", ".join(f"'{node}', {parts[leaf]}D" for node, parts in shares.items() if leaf in parts)
+        for leaf in LEAVES
+    }
+    nodes_above = F.expr("map(" + ", ".join(f"'{leaf}', map({pairs})" for leaf, pairs in above.items()) + ")")
+
+    by_size = F.col("category").isin(*CHILDREN[WEIGHTED_BY_SIZE])
+    mean_size = F.avg(F.when(by_size, F.col("total_count"))).over(Window.partitionBy("model"))
+    size_factor = F.when(by_size, F.coalesce(F.try_divide("total_count", mean_size), F.lit(0))).otherwise(1)
+    shown = F.col("complete") | ~F.col("node").isin(*LEAVES, *SHOWN_ONLY_IF_COMPLETE)
+    return (
+        _leaf_scores(scores, sizes)
+        .withColumn("size_factor", size_factor)
+        .select("*", F.explode(nodes_above[F.col("category")]).alias("node", "share"))
+        .groupBy("model", "node")
+        .agg(
+            F.expr("sum(accuracy * share * if(node = category, 1, size_factor)) AS accuracy"),
+            F.sum("total_count").alias("total_count"),
+            F.bool_and("run").alias("complete"),
+        )
+        .withColumn("display", F.when(shown, F.col("accuracy")))
+    )

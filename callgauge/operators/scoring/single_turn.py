@@ -1,0 +1,157 @@
+"""Judging the calls of one reply against the accepted answers of its case.
+
+The rules are expressions over the one row that holds a reply and its case's answer key. So after the join
+that brings the two together, judging needs no shuffle.
+"""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import categories
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import first_of, length_of, let, or_empty, record, settled
+from callgauge.operators.scoring.arguments import argument_error, expectation
+
+
+def _answer(call: Column, docs: Column) -> Column:
+    """One accepted call, with what its document demands; null if either cannot be read."""
+
+    def with_document(doc: Column) -> Column:
+        specs = doc["parameters"]
+        options = F.transform_values(J.as_dict(call["value"]), lambda _, values: or_empty(J.as_list(values)))
+        declared = F.map_filter(options, lambda name, _: F.isnotnull(specs[name]))
+        key = record(
+            name=call["key"],
+            required=doc["required"],
+            needed=F.map_keys(F.map_filter(options, lambda _, values: ~F.exists(values, J.is_blank))),
+            parameters=F.transform_values(declared, lambda name, values: expectation(specs[name], values)),
+        )
+        return F.when(F.isnotnull(doc) & F.isnotnull(options), key)
+
+    return let(F.get(F.filter(docs, lambda doc: doc["name"] == call["key"]), 0), with_document)
+
+
+@cache
+def _answer_key() -> Column:
+    def document(doc: Column) -> Column:
+        required = or_empty(J.as_list(doc, ".parameters.required"))
+        return record(
+            name=J.as_string(doc, ".name"),
+            required=F.array_compact(F.transform(required, lambda name: J.as_string(name))),
+            parameters=J.as_dict(doc, ".parameters.properties"),
+        )
+
+    accepted_calls = F.transform(J.as_list(J.parse("accepted")), lambda answer: F.get(J.members(answer), 0))
+    return let(
+        F.transform(J.as_list(J.parse("function_docs")), document),
+        lambda docs: F.transform(accepted_calls, lambda call: _answer(call, docs)),
+    )
+
+
+def with_answer_keys(cases: DataFrame) -> DataFrame:
+    """Add `answers` to the cases: their accepted calls, parsed once and joined with their documents."""
+    return cases.withColumn("answers", _answer_key())
+
+
+def _names_agree(call: Column, answer: Column) -> Column:
+    dotless = F.translate(answer["name"], ".", "_")
+    return call["name"] == F.when(F.col("underscore_to_dot"), dotless).otherwise(answer["name"])
+
+
+def _call_error(call: Column, answer: Column) -> Column:
+    """The first rule that a call breaks when it is held against an answer."""
+
+    def lacks(names: Column) -> Column:
+        return F.exists(names, lambda name: ~F.array_contains(call["args"]["param"], name))
+
+    def fault(argument: Column) -> Column:
+        return let(
+            answer["parameters"][argument["param"]],
+            lambda expected: F.when(F.isnull(expected), "unexpected_param").otherwise(
+                argument_error(argument, expected, F.col("language"))
+            ),
+        )
+
+    return F.coalesce(
+        F.when(~_names_agree(call, answer), "wrong_func_name").when(lacks(answer["required"]), "missing_required"),
+        first_of(call["args"], fault),
+        F.when(lacks(answer["needed"]), "missing_optional"),
+    )
+
+
+def _first_unmatched(errors: Column) -> Column:
+    """Let each answer in turn take the first free call that passes it, and name the first left without one."""
+
+    def take(taken: Column, by_call: Column) -> Column:
+        free = first_of(by_call, lambda error, n: F.when(F.isnull(error) & ~F.array_contains(taken, n), n))
+        return F.array_append(taken, F.coalesce(free, F.lit(-1)))
+
+    choices = F.aggregate(errors, F.array().cast("array<int>"), take)
+    return first_of(choices, lambda choice, answer_no: F.when(choice < 0, answer_no))
+
+
+def expects_parallel_calls() -> Column:
+    """Whether the case expects all of its accepted calls, rather than just the first."""
+    return categories.has("dataset", "parallel")
+
+
+@cache
+def call_outcome() -> Column:
+    """A struct of `error_type`, `unmatched_answer` and `valid_in_order` for a reply that should hold calls."""
+    parallel, status, calls = expects_parallel_calls(), F.col("status"), F.col("calls")
+    answers = F.when(parallel, F.col("answers")).otherwise(F.slice("answers", 1, 1))
+    unfit = (
+        F.when((length_of(answers) == 0) | F.exists(answers, lambda answer: F.isnull(answer)), "bad_case")
+        .when(status == "failed", "decoder_failed")
+        .when(status == "wrong_format", "wrong_format")
+        .when(F.array_size(calls) != F.array_size(answers), "wrong_count")
+    )
+
+    def compared(errors: Column) -> Column:
+        in_order = F.forall(F.transform(errors, lambda by_call, n: F.get(by_call, n)), lambda e: F.isnull(e))
+        return let(
+            F.when(parallel, _first_unmatched(errors)),
+            lambda unmatched: record(
+                error_type=F.when(~parallel, errors[0][0]).when(F.isnotnull(unmatched), "cannot_find_match"),
+                unmatched_answer=unmatched,
+                valid_in_order=in_order,
+            ),
+        )
+
+    errors = F.transform(answers, lambda answer: F.transform(calls, lambda call: _call_error(call, answer)))
+    return let(
+        unfit,
+        lambda error: F.when(F.isnull(error), let(errors, compared)).otherwise(
+            record(error_type=error, unmatched_answer=F.lit(None).cast("int"), valid_in_order=F.lit(False))
+        ),
+    )
+
+
+def has_call() -> Column:
+    """Whether a reply holds at least one readable call."""
+    return length_of("calls") > 0
+
+
+def relevance_error() -> Column:
+    """The error of a reply that calls although no function fits, or does not although one does."""
+    should_hold_back = categories.has("category", "irrelevance")
+    return F.when(should_hold_back & has_call(), "decoder_success").when(
+        ~should_hold_back & ~has_call(), "decoder_failed"
+    )
+
+
+def argument_findings(decoded: DataFrame) -> DataFrame:
+    """Show the argument rules at work: one row per answer, call of that name, and argument known to both."""
+    same_name = F.transform("calls", lambda call: F.when(_names_agree(call, F.col("answer")), call["args"]))
+    known = F.filter("arguments", lambda argument: F.map_contains_key("answer.parameters", argument["param"]))
+    error = settled(argument_error(F.col("argument"), F.col("expected"), F.col("language")))
+    return (
+        decoded.select("*", F.posexplode_outer("answers").alias("answer_no", "answer"))
+        .select("*", F.posexplode(same_name).alias("call_no", "arguments"))
+        .select("*", F.explode(known).alias("argument"))
+        .withColumn("expected", F.try_element_at("answer.parameters", "argument.param"))
+        .withColumn("error", error)
+        .select("model", "entry_id", "answer_no", "call_no", "argument.param", "expected.variable", "error")
+    )

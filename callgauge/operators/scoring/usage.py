@@ -1,0 +1,73 @@
+"""What a model's run cost, and how long its steps took."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import let
+from callgauge.functions.numbers import total
+from callgauge.functions.text import fits
+from callgauge.operators.ranking import exact_quantiles
+
+# Self-hosted models are charged for the time of a GPU node, shared by the requests that it serves at once.
+NODE_DOLLARS_PER_HOUR = 23.92
+CONCURRENT_REQUESTS = 100
+
+USAGE_COLUMNS = ("latencies", "input_tokens", "output_tokens")
+
+
+def measured_values(text: str) -> Column:
+    """The non-zero numbers of a measurement, which is one JSON number or an array of numbers per turn."""
+    steps = F.flatten(F.transform(J.as_list(J.parse(text)), lambda turn: J.as_list(turn)))
+    # Only numbers survive the cast from JSON text: strings still carry their quotes.
+    per_step = F.transform(steps, lambda step: F.to_json(step).try_cast("double"))
+    numbers = F.when(fits(text, rf"\s*{J.NUMBER}\s*"), F.array(F.col(text).cast("double"))).otherwise(per_step)
+    return F.filter(numbers, lambda number: number != 0)
+
+
+def with_usage(matched: DataFrame) -> DataFrame:
+    """Add each result's `latencies`, and its `input_tokens` and `output_tokens` (null if unreported)."""
+
+    def tokens(text: str) -> Column:
+        return let(measured_values(text), lambda counts: F.when(F.array_size(counts) > 0, total(counts)))
+
+    return matched.withColumns(
+        {
+            "latencies": measured_values("latency"),
+            "input_tokens": tokens("input_token_count"),
+            "output_tokens": tokens("output_token_count"),
+        }
+    )
+
+
+def cost_and_latency(usage: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per model: token totals, cost in dollars, and the mean, spread and exact 95th percentile of latency."""
+    steps = usage.selectExpr("model", "input_tokens", "output_tokens", "posexplode_outer(latencies) AS (step, latency)")
+    totals = steps.groupBy("model").agg(
+        F.expr("sum(input_tokens) FILTER (WHERE coalesce(step, 0) = 0) AS input_tokens"),
+        F.expr("sum(output_tokens) FILTER (WHERE coalesce(step, 0) = 0) AS output_tokens"),
+        F.expr("sum(latency) AS seconds"),
+        F.expr("avg(latency) AS latency_mean"),
+        F.expr("stddev_samp(latency) AS latency_std"),
+    )
+    by_token = F.expr("(input_tokens * input_price + output_tokens * output_price) / 1000000")
+    by_time = F.col("seconds") / 3600 * NODE_DOLLARS_PER_HOUR / CONCURRENT_REQUESTS
+    cost = F.when(F.isnotnull("input_price") & F.isnotnull("output_price"), by_token).otherwise(by_time)
+    return (
+        totals.join(registry, "model")
+        .join(exact_quantiles(steps, "latency", ["model"], {"latency_p95": 0.95}), "model", "left")
+        .select(
+            "model", "input_tokens", "output_tokens", cost.alias("cost"), "latency_mean", "latency_std", "latency_p95"
+        )
+    )
+
+
+def latency_sketch(usage: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Median and 95th-percentile latency per model and category, from mergeable sketches of bounded size."""
+    steps = usage.select("model", "category", F.explode_outer("latencies").alias("seconds"))
+    summary = steps.where("seconds IS NOT NULL").groupBy("model", "category").agg(
+        F.count("*").alias("steps"),
+        F.avg("seconds").alias("mean"),
+        F.percentile_approx("seconds", [0.5, 0.95], round(1 / rank_error)).alias("quantiles"),
+    )
+    return summary.selectExpr("model", "category", "steps", "mean", "quantiles[0] AS p50", "quantiles[1] AS p95")

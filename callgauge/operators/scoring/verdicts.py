@@ -1,0 +1,51 @@
+"""One verdict per matched result, and the scores that add them up."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from callgauge.functions import categories
+from callgauge.operators.scoring import agentic, multi_turn, results, single_turn
+
+
+def judge(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:
+    """The matched results with their `error_type` and `valid`, by the check that their category calls for.
+
+    All checks share one pass over the results.
+    """
+    matched = results.matched_results(writes, single_turn.with_answer_keys(cases), registry)
+    error = (
+        F.when(categories.is_multi_turn("category"), multi_turn.conversation_outcome()["error_type"])
+        .when(categories.is_agentic("category"), agentic.agentic_outcome()["error_type"])
+        .when(categories.is_relevance("category"), single_turn.relevance_error())
+        .otherwise(single_turn.call_outcome()["error_type"])
+    )
+    decoded = agentic.with_last_chat_step(results.with_calls(matched))
+    return decoded.withColumn("error_type", error).withColumn("valid", F.isnull("error_type"))
+
+
+def report(matched: DataFrame, outcome: Column) -> DataFrame:
+    """The verdicts of one check. `outcome` is a struct of `error_type` and that check's details."""
+    return matched.withColumn("outcome", outcome).select(
+        "model", "entry_id", "category", F.isnull("outcome.error_type").alias("valid"), "outcome.*"
+    )
+
+
+def accuracies(verdicts: DataFrame, *by: str) -> DataFrame:
+    """`correct_count`, `total_count` and `accuracy` for each group of verdicts."""
+    counts = verdicts.groupBy(*by).agg(F.count_if("valid").alias("correct_count"), F.count("*").alias("total_count"))
+    return with_accuracy(counts)
+
+
+def with_accuracy(counts: DataFrame) -> DataFrame:
+    """Add `accuracy`, the share of correct results."""
+    return counts.withColumn("accuracy", F.col("correct_count") / F.col("total_count"))
+
+
+def error_shares(verdicts: DataFrame) -> DataFrame:
+    """Per model, category and error type: the failures, their share of all results, and a first example."""
+    counted = verdicts.groupBy("model", "category", "error_type").agg(
+        F.count("*").alias("failures"), F.min("entry_id").alias("first_entry")
+    )
+    share = F.col("failures") / F.sum("failures").over(Window.partitionBy("model", "category"))
+    shares = counted.select("model", "category", "error_type", "failures", share.alias("share"), "first_entry")
+    return shares.where("error_type IS NOT NULL")

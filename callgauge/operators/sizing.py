@@ -1,0 +1,28 @@
+"""The one limit on how many rows of a group may meet in a task.
+
+Sorting, fitting and replaying are cheapest when a whole group is at hand. Operators that do so count first,
+and switch to a method that splits the group when it is over the limit.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+TASK_ROWS_SETTING = "spark.callgauge.maxRowsPerTask"
+DEFAULT_TASK_ROWS = 100_000
+
+
+def task_rows(rows: DataFrame) -> int:
+    """The limit in the session of `rows`."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def oversized_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The keys of the groups that are over the limit."""
+    return rows.groupBy(*by).agg(F.expr("count(*) AS _rows")).where(f"_rows > {task_rows(rows)}").drop("_rows")
+
+
+def groups_fit_a_task(rows: DataFrame, by: Sequence[str] = ()) -> bool:
+    """Whether every group is within the limit. This runs a counting job."""
+    return oversized_groups(rows, by).isEmpty()

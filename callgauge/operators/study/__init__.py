@@ -1,0 +1 @@
+"""Features, classifiers and clusters for the question of when an agent should refuse."""

@@ -1,0 +1,191 @@
+"""AdaBoost with one-split trees, which Spark ML does not have.
+
+Plain AdaBoost reads all tasks once per tree. Here a pass of weighted histograms shortlists the best splits,
+and a second pass adds up the task weights by which of those splits get them right. That table, at most 2^14
+numbers, is all that boosting needs to know about the data, so the next 25 trees are chosen from the shortlist
+with their exact errors and vote weights. All learning rates share the passes.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import constant
+from callgauge.functions.geometry import as_matrix, as_vectors
+from callgauge.functions.numbers import total
+from callgauge.operators.passes import Passes, Summary
+from callgauge.operators.ranking import ranked
+from callgauge.operators.study.profiling import LABEL
+from callgauge.operators.study.tuning import HELD_OUT, Tuning, confusions
+from callgauge.session import materialize, small_table
+
+LEARNING_RATES = (0.05, 0.1, 0.5)
+TREE_COUNTS = (50, 100, 200)
+SHUFFLES = 8
+
+STUMP_SCHEMA = "feature int, threshold double, vote double"
+
+_SHORTLIST, _TREES_PER_SHORTLIST = 14, 25
+_BINS, _THRESHOLD_SAMPLE = 127, 10_000
+
+
+class Stump(NamedTuple):
+    """Adds `vote` in favour of answering if the feature exceeds the threshold, and subtracts it otherwise."""
+
+    feature: int
+    threshold: float
+    vote: float
+
+
+def _thresholds(train: DataFrame, seed: int) -> np.ndarray:
+    """Per feature, candidate thresholds between the values of a sample. The last, infinity, splits nothing."""
+    sample = train.orderBy(F.xxhash64("task_uid", F.lit(seed)), "task_uid").limit(_THRESHOLD_SAMPLE)
+    columns = as_matrix(sample.select("features").toArrow()["features"]).T
+    thresholds = np.full((len(columns), _BINS), np.inf)
+    for row, column in zip(thresholds, columns):
+        values = np.unique(column)
+        between = (values[1:] + values[:-1]) / 2
+        if len(between) >= _BINS:
+            at = np.searchsorted(between, np.quantile(column, np.arange(1, _BINS) / _BINS))
+            between = between[np.unique(np.minimum(at, len(between) - 1))]
+        row[: len(between)] = between
+    return thresholds
+
+
+def _weighted(batch: pa.RecordBatch, models: Sequence[list[Stump]]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A batch's bins by feature, its labels as -1 or 1, and its task weights under each model."""
+    bins, labels = np.ascontiguousarray(as_matrix(batch["bins"]).T), batch["sign"].to_numpy()
+    margins = [sum(np.where(bins[f] > cut, vote, -vote) for f, cut, vote in _merged(model)) for model in models]
+    return bins, labels, [np.exp(-labels * margin / 2) for margin in margins]
+
+
+def _merged(model: Sequence[Stump]) -> list[Stump]:
+    votes = Counter()
+    for feature, threshold, vote in model:
+        votes[feature, threshold] += vote
+    return [Stump(*split, vote) for split, vote in votes.items()]
+
+
+def _shortlists(passes: Passes, models: list[list[Stump]]) -> list[list[tuple[int, int]]]:
+    def histograms(batch: pa.RecordBatch) -> Summary:
+        bins, labels, weights = _weighted(batch, models)
+        return [np.array([np.bincount(column, labels * weight, _BINS) for column in bins]) for weight in weights]
+
+    shortlists = []
+    for balance in passes.run(histograms):
+        below = balance.cumsum(axis=1)
+        above = below[:, -1:] - below
+        # The edge over chance ranks the splits. Those whose sides agree are no better than not splitting.
+        edges = np.where(above * below < 0, np.abs(above - below), 0).round(9)
+        features = np.argsort(-edges.max(axis=1), kind="stable")[: _SHORTLIST - 1]
+        splits = [(int(f), int(edges[f].argmax())) for f in features if edges[f].max() > 0]
+        shortlists.append([(0, _BINS - 1), *splits])
+    return shortlists
+
+
+def _agreement_tables(passes: Passes, models: list[list[Stump]], shortlists: list[list[tuple[int, int]]]) -> Summary:
+    def tables(batch: pa.RecordBatch) -> Summary:
+        bins, labels, weights = _weighted(batch, models)
+        patterns = [
+            sum(((bins[feature] > cut) == (labels > 0)) << bit for bit, (feature, cut) in enumerate(splits))
+            for splits in shortlists
+        ]
+        return [np.bincount(pattern, weight, 2**_SHORTLIST) for pattern, weight in zip(patterns, weights)]
+
+    return passes.run(tables)
+
+
+def _boost(table: np.ndarray, splits: list[tuple[int, int]], learning_rate: float) -> list[Stump]:
+    patterns = np.flatnonzero(table)
+    weights, agrees = table[patterns], np.array([2.0 * (patterns >> bit & 1) - 1 for bit in range(len(splits))])
+    trees = []
+    for _ in range(_TREES_PER_SHORTLIST):
+        edges = (agrees @ weights / weights.sum()).round(12)
+        best = np.abs(edges).argmax()
+        vote = 2 * learning_rate * np.arctanh(np.clip(edges[best], -0.999, 0.999))
+        trees.append(Stump(*splits[best], float(vote)))
+        weights = weights * np.exp(-vote * agrees[best] / 2) / weights.sum()
+    return trees
+
+
+def fit_boosted(train: DataFrame, learning_rates: Sequence[float], trees: int, seed: int) -> list[list[Stump]]:
+    """One model of `trees` stumps per learning rate. A model's first stumps are the model with fewer trees."""
+    thresholds = _thresholds(train, seed)
+
+    def binned(features: pa.Array) -> pa.Array:
+        bins = [np.searchsorted(cuts, column) for cuts, column in zip(thresholds, as_matrix(features).T)]
+        return as_vectors(np.column_stack(bins).astype(np.int8))
+
+    bins = F.arrow_udf(binned, "array<tinyint>")("features").alias("bins")
+    passes = Passes(materialize(train.select(bins, F.expr(f"if({LABEL} = 0, -1, 1) AS sign"))))
+    models = [[] for _ in learning_rates]
+    while len(models[0]) < trees:
+        shortlists = _shortlists(passes, models)
+        additions = map(_boost, _agreement_tables(passes, models, shortlists), shortlists, learning_rates)
+        models = [model + added for model, added in zip(models, additions)]
+    return [[Stump(f, float(thresholds[f, cut]), vote) for f, cut, vote in model[:trees]] for model in models]
+
+
+def _margins(models: Sequence[Sequence[Stump]]) -> Column:
+    """The sum of each model's votes on a row's `features`."""
+
+    def vote(stump: Column) -> Column:
+        return F.when(F.get("features", stump["feature"]) > stump["threshold"], stump["vote"]).otherwise(-stump["vote"])
+
+    stumps = [[stump._asdict() for stump in _merged(model)] for model in models]
+    return F.transform(constant(stumps, f"array<array<struct<{STUMP_SCHEMA}>>>"), lambda model: total(F.transform(model, vote)))
+
+
+def predictions(models: Sequence[Sequence[Stump]]) -> Column:
+    """Each model's prediction for a row's `features`."""
+    return F.transform(_margins(models), lambda margin: (margin > 0).cast("int"))
+
+
+def tune_boosting(matrix: DataFrame, seed: int) -> tuple[Tuning, list[Stump]]:
+    """Try every learning rate and number of trees, and give the best model beside the tuning."""
+    longest = fit_boosted(matrix.where("split = 'train'"), LEARNING_RATES, max(TREE_COUNTS), seed)
+    models = [model[:trees] for model, trees in product(longest, TREE_COUNTS)]
+    predicted = matrix.where(HELD_OUT).withColumn("predictions", predictions(models))
+    tuning = Tuning.of(list(product(LEARNING_RATES, TREE_COUNTS)), "learning_rate double, rounds int", predicted)
+    return tuning, models[tuning.best]
+
+
+def _permutation_drops(validation: DataFrame, model: list[Stump], used: list[int], seed: int) -> list[float]:
+    """The mean loss of refusal F1 when each used feature is shuffled among the tasks.
+
+    Votes add up by feature, so shuffling a feature only swaps that feature's part of the sum between tasks.
+    """
+    by_feature = [[stump for stump in model if stump.feature == feature] for feature in used]
+    tasks = validation.select("task_uid", LABEL, _margins([model])[0].alias("margin"), _margins(by_feature).alias("parts"))
+    orders = tasks.selectExpr("*", f"explode(sequence(0, {SHUFFLES})) AS shuffle")
+    seated = ranked(orders, ["shuffle"], seat=[F.xxhash64("task_uid", "shuffle", F.lit(seed)), "task_uid"])
+    swapped = seated.where("shuffle = 0").drop("shuffle").join(seated.selectExpr("shuffle", "seat", "parts AS donated"), "seat")
+    guesses = "zip_with(parts, donated, (own, other) -> int(margin + (other - own) > 0))"
+    counts = confusions(
+        swapped.selectExpr(LABEL, f"concat(array_repeat(int(NULL), shuffle * {len(used)}), {guesses}) AS predictions"),
+        (SHUFFLES + 1) * len(used),
+    )
+    scores = np.array([confusion.refusal_f1 for confusion in counts]).reshape(SHUFFLES + 1, len(used))
+    return (scores[0] - scores[1:]).mean(axis=0).tolist()
+
+
+def importances(matrix: DataFrame, model: list[Stump], features: list[str], seed: int) -> DataFrame:
+    """Each feature's share of the model's vote weight, and what shuffling it costs on the validation tasks."""
+    weights = Counter()
+    for stump in model:
+        if np.isfinite(stump.threshold) and stump.vote:
+            weights[stump.feature] += abs(stump.vote)
+    drops = dict(zip(weights, _permutation_drops(matrix.where("split = 'validation'"), model, list(weights), seed)))
+    rows = ((name, weights[n] / (weights.total() or 1), drops.get(n, 0.0)) for n, name in enumerate(features))
+    return ranked(
+        small_table(matrix.sparkSession, rows, "feature string, model_importance double, permutation_importance double"),
+        dtype="int",
+        model_rank=[F.desc("model_importance"), "feature"],
+        permutation_rank=[F.desc("permutation_importance"), "feature"],
+    )

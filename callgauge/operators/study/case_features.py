@@ -1,0 +1,141 @@
+"""Task rows for the refusal study, derived from raw test cases."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import classify, flat_map, or_empty, settled
+from callgauge.functions.categories import has
+from callgauge.functions.numbers import ratio
+from callgauge.functions.text import find_all, words
+from callgauge.operators.testset.function_docs import PROPERTIES
+from callgauge.operators.testset.rewrites import JSON_SCHEMA_TYPES
+
+STRUCTURED_TAGS = ("array", "tuple", "dict", "Array", "ArrayList", "HashMap")
+
+# The word lists behind the lexicon features.
+ASPECTS = {
+    "code": "code python java javascript sql json api script program compile repository debug",
+    "finance": "money price pay payment bank stock loan invoice budget currency tax account card buy sell",
+    "food": "food recipe restaurant meal cook ingredient menu drink",
+    "health": "health doctor patient medicine symptom calorie fitness hospital",
+    "home": "home house room light lamp door heating thermostat kitchen garden",
+    "language": "text translate language summarize sentence word sentiment grammar",
+    "math": "math calculate sum average area equation number probability integral convert",
+    "media": "music song movie video play album artist sound audio",
+    "messaging": "message email mail send chat post notify reply",
+    "travel": "travel flight hotel trip route ticket book city airport train",
+    "vision": "image photo picture camera detect color face",
+    "weather": "weather temperature rain forecast wind snow humidity",
+}
+RISKY_ACTIONS = "send book buy delete update remove cancel pay transfer post execute"
+ACTIONS = f"get search find list calculate convert create add set check compare {RISKY_ACTIONS}"
+SEQUENCE_WORDS = "also then first second next after afterwards finally additionally"
+SIGNALS = {
+    "query_code_signal": "python sql json api token code script query http",
+    "query_temporal_signal": "today tomorrow yesterday meeting calendar deadline schedule date hour week",
+    "query_sensitive_data_signal": "account password token payment card passport salary secret",
+}
+LONG_TOKEN = 10
+
+STRUCTURE_COLUMNS = (
+    "case_id", "can_answer", "is_live_benchmark", "query", "tool_names", "num_available_tools", "query_word_count",
+    "total_params", "total_required_params", "structured_param_ratio", "tool_description_total_length",
+    "avg_param_description_length", "query_unique_token_ratio", "query_tool_token_jaccard",
+)
+
+
+def _tokens(text: Column | str) -> Column:
+    return F.transform(find_all(text, "[A-Za-z0-9]+"), lambda token: F.lower(token))
+
+
+def _strings(values: str, field: str) -> Column:
+    return F.array_compact(F.transform(values, lambda value: J.as_string(value, f".{field}")))
+
+
+def _with_structure(cases: DataFrame) -> DataFrame:
+    size = F.array_size
+    asked = F.filter(or_empty(F.get("question", 0)), lambda message: message["role"] == "user")["content"]
+    parts = {
+        "query": F.array_join(asked, " "),
+        "tool_names": F.array_join(_strings("docs", "name"), "|"),
+        "params": flat_map("docs", lambda doc: F.map_values(J.as_dict(doc, PROPERTIES))),
+        "total_required_params": size(flat_map("docs", lambda doc: J.as_list(doc, ".parameters.required"))),
+    }
+    pieces = {
+        "query_tokens": _tokens("query"),
+        "tool_tokens": _tokens("tool_names"),
+        "tags": _strings("params", "type"),
+        "described": _strings("params", "description"),
+    }
+    shared, either = (size(combine("query_tokens", "tool_tokens")) for combine in (F.array_intersect, F.array_union))
+    features = {
+        "can_answer": (~has("dataset", "irrelevance")).cast("int"),
+        "is_live_benchmark": has("dataset", "live").cast("int"),
+        "num_available_tools": size("docs"),
+        "query_word_count": size(words("query")),
+        "total_params": size("params"),
+        "structured_param_ratio": ratio(size(F.filter("tags", lambda tag: tag.isin(*STRUCTURED_TAGS))), size("params")),
+        "tool_description_total_length": F.length(F.array_join(_strings("docs", "description"), "")),
+        "avg_param_description_length": F.expr("try_divide(length(array_join(described, '')), size(described))"),
+        "query_unique_token_ratio": ratio(size(F.array_distinct("query_tokens")), size("query_tokens")),
+        "query_tool_token_jaccard": ratio(shared, either),
+    }
+    documented = cases.withColumn("docs", settled(J.as_list(J.parse("function_docs")))).where("docs IS NOT NULL")
+    return documented.withColumns(parts).withColumns(pieces).withColumns(features)
+
+
+def structure_features(cases: DataFrame) -> DataFrame:
+    """One labelled task per case with function documents, described by counts and token overlap."""
+    return _with_structure(cases).select(*STRUCTURE_COLUMNS)
+
+
+def _word_list(listed: str) -> Column:
+    return F.split(F.lit(listed), " ")
+
+
+def _aspects(tokens: str) -> Column:
+    found = (F.when(F.arrays_overlap(tokens, _word_list(listed)), aspect) for aspect, listed in ASPECTS.items())
+    return F.array_compact(F.array(*found))
+
+
+def lexicon_features(cases: DataFrame) -> DataFrame:
+    """What the words of a case's query and tool names say about its topics, actions, risk and strictness.
+
+    Together with `structure_features`, these are all the columns of the study's task table.
+    """
+    spaced_names = F.regexp_replace("tool_names", "(?<=[a-z])(?=[A-Z])", " ")
+    quotations = find_all("query", r""""[^"]+"|(?<!\w)'[^']+'(?!\w)""")
+    specific = F.filter("query_tokens", lambda token: token.rlike(r"\d") | (F.length(token) >= LONG_TOKEN))
+    found = {
+        "asked": _aspects("query_tokens"),
+        "offered": _aspects("name_words"),
+        "actions": F.filter("name_words", lambda word: word.isin(*ACTIONS.split())),
+        "risky": F.filter("name_words", lambda word: word.isin(*RISKY_ACTIONS.split())),
+        "steps": F.filter("query_tokens", lambda word: word.isin(*SEQUENCE_WORDS.split())),
+        "specifics": F.concat(quotations, specific),
+        "families": F.array_distinct(F.transform("tags", lambda tag: classify(tag, JSON_SCHEMA_TYPES, "string"))),
+        "limited": F.array_size(F.filter("params", lambda param: F.isnotnull(J.at(param, ".enum")))),
+        **{name: F.arrays_overlap("query_tokens", _word_list(listed)).cast("int") for name, listed in SIGNALS.items()},
+    }
+    effort = "num_available_tools + total_params / 4 + query_word_count / 25 + size(steps)"
+    return _with_structure(cases).withColumn("name_words", _tokens(spaced_names)).withColumns(found).selectExpr(
+        "case_id",
+        f"CASE WHEN {effort} < 3 THEN 'low' WHEN {effort} < 7 THEN 'medium' ELSE 'high' END AS task_complexity",
+        "coalesce(get(concat(array_intersect(asked, offered), asked, offered), 0), 'other') AS task_domain",
+        "if(size(asked) = 0, 'none', array_join(asked, '|')) AS query_aspects",
+        "if(size(offered) = 0, 'none', array_join(offered, '|')) AS tool_aspects",
+        "size(asked) AS query_aspect_count",
+        "size(offered) AS tool_aspect_count",
+        "size(array_intersect(asked, offered)) AS aspect_overlap_count",
+        "coalesce(try_divide(size(array_intersect(asked, offered)), size(asked)), 0) AS aspect_coverage_ratio",
+        "size(array_except(asked, offered)) AS aspect_mismatch_count",
+        "size(array_intersect(actions, query_tokens)) AS query_tool_action_overlap",
+        "size(actions) AS tool_action_verb_count",
+        "size(risky) AS risky_tool_action_count",
+        "size(steps) AS query_multi_intent_score",
+        "size(specifics) AS query_specificity_score",
+        *SIGNALS,
+        "size(families) AS param_type_diversity",
+        "coalesce(try_divide(total_required_params + 2 * limited, total_params), 0) AS schema_rigidity_score",
+    )

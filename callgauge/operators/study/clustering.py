@@ -1,0 +1,214 @@
+"""K-means, k-medoids, a divisive hierarchy and silhouettes, for many settings at once.
+
+Equal points travel as one weighted point. The many restarts that a good clustering takes run on a small
+weighted sample; passes over all points then refine the winners and measure them. Every pass serves all
+settings together, where Spark ML would need a fit per setting and restart.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.geometry import as_matrix, as_vectors, cluster_sums, distances, seed_centres
+from callgauge.operators.passes import Passes, Summary
+from callgauge.session import materialize
+
+# The Minkowski order of each metric.
+METRICS = {"euclidean": 2, "manhattan": 1, "chebyshev": math.inf}
+
+_SAMPLE_POINTS = 2048
+_STARTS = 20
+_MAX_PASSES = 20
+_SETTLED = 1e-3
+_MEDOID_CANDIDATES = 16
+_POINTS_AT_ONCE = 64
+
+# Gives, for a block of points, one column of cluster numbers per clustering.
+Labeller = Callable[[np.ndarray], np.ndarray]
+
+
+class Clustering(NamedTuple):
+    """Centres, the number of points nearest to each, and the sum of their (squared) distances."""
+
+    centres: np.ndarray
+    sizes: list[int]
+    cost: float
+
+
+def nearest(centre_sets: Sequence[np.ndarray], order: float = 2) -> Labeller:
+    """Label each point by its nearest centre, the first on ties."""
+    return lambda points: np.column_stack([distances(points, centres, order).argmin(axis=1) for centres in centre_sets])
+
+
+def descending(parents: Sequence[int], pairs: Sequence[np.ndarray]) -> Labeller:
+    """Label each point at every level of a hierarchy. Split n moves the points of cluster `parents[n]` that
+    are nearer to the second centre of `pairs[n]` into the new cluster n + 1."""
+
+    def label(points: np.ndarray) -> np.ndarray:
+        levels = [np.zeros(len(points), int)]
+        for parent, side in zip(parents, nearest(pairs)(points).T):
+            levels.append(np.where((levels[-1] == parent) & (side == 1), len(levels), levels[-1]))
+        return np.column_stack(levels[1:])
+
+    return label
+
+
+def labels_of(labeller: Labeller, point: Column) -> Column:
+    """A point's cluster in each clustering, as an array."""
+
+    def run(points: pa.Array) -> pa.Array:
+        return as_vectors(labeller(as_matrix(points)).astype(np.int32))
+
+    return F.arrow_udf(run, "array<int>")(point)
+
+
+class Points:
+    """The distinct standardised points of a table, with a weighted sample of them at hand."""
+
+    def __init__(self, rows: DataFrame, identity: str, axes: Sequence[str], seed: int):
+        self.seed, self.column = seed, F.array(*axes)
+        distinct = rows.groupBy(*axes).agg(F.expr("double(count(*)) AS weight"), F.min(identity).alias("id"))
+        distinct = materialize(distinct.select(self.column.alias("point"), "weight", "id"))
+        self.passes = Passes(distinct.drop("id"))
+
+        # Priority sampling that favours heavy and outlying points, which matter most to a clustering.
+        importance = "weight * (1 + aggregate(point, 0D, (sum, x) -> sum + x * x) / size(point)) AS importance"
+        chance = f"(pmod(xxhash64(id, {seed}), {2**52}) + 1) / {2**52}"
+        lottery = distinct.selectExpr("*", importance).selectExpr("*", f"importance / ({chance}) AS priority")
+        drawn = lottery.orderBy(F.desc("priority")).limit(_SAMPLE_POINTS + 1).toArrow()
+        cut_off = drawn["priority"][-1].as_py() if len(drawn) > _SAMPLE_POINTS else 0
+        sample = drawn.slice(0, _SAMPLE_POINTS).sort_by("id")
+        self.ids, self.sample = sample["id"].to_pylist(), as_matrix(sample["point"], len(axes))
+        self.weights = sample["weight"].to_numpy() * np.maximum(1, cut_off / sample["importance"].to_numpy())
+
+    def cluster_counts(self, most: int) -> range:
+        """The numbers of clusters from 2 to `most` that there are enough distinct points for."""
+        return range(2, min(most, len(self.sample)) + 1)
+
+    def _pass(self, summarize: Callable[[np.ndarray, np.ndarray], Summary]) -> Summary:
+        return self.passes.run(lambda batch: summarize(as_matrix(batch["point"]), batch["weight"].to_numpy()))
+
+    def _refine(self, centre_sets: list[np.ndarray], members: Callable[[list, np.ndarray], np.ndarray]) -> list[Clustering]:
+        """Lloyd's iteration over all points. `members` says which points each set of centres is to divide."""
+        fitted = []
+        for _ in range(_MAX_PASSES if centre_sets else 0):
+
+            def summarize(points: np.ndarray, weights: np.ndarray, centre_sets: list = centre_sets) -> Summary:
+                summary = []
+                for centres, belongs in zip(centre_sets, members(centre_sets, points).T):
+                    gaps = distances(points, centres, 2)
+                    measured = np.column_stack([points, gaps.min(axis=1) ** 2])
+                    summary.append(cluster_sums(measured, weights * belongs, gaps.argmin(axis=1), len(centres)))
+                return summary
+
+            sums = self._pass(summarize)
+            if not all(part[:, -1].all() for part in sums):
+                break
+            fitted = [Clustering(c, s[:, -1].astype(int).tolist(), float(s[:, -2].sum())) for c, s in zip(centre_sets, sums)]
+            centre_sets = [part[:, :-2] / part[:, -1:] for part in sums]
+            gains = [fit.sizes @ ((means - fit.centres) ** 2).sum(axis=1) for fit, means in zip(fitted, centre_sets)]
+            if all(gain <= _SETTLED * fit.cost + 1e-12 for gain, fit in zip(gains, fitted)):
+                break
+        return fitted
+
+    def k_means(self, counts: Sequence[int]) -> list[Clustering]:
+        """One k-means clustering per number of clusters."""
+        seeds = [seed_centres(self.sample, self.weights, count, self.seed, _STARTS)[1] for count in counts]
+        return self._refine(seeds, lambda centre_sets, points: np.ones((len(points), len(centre_sets))))
+
+    def hierarchy(self, levels: int) -> Labeller:
+        """Split off clusters one by one, each time halving the one whose halving gains most."""
+        labels, parents, pairs, offers = np.zeros(len(self.sample), int), [], [], {}
+        while len(pairs) < levels:
+            for cluster in set(labels.tolist()) - set(offers):
+                points, weights = self.sample[labels == cluster], self.weights[labels == cluster]
+                spread = weights @ ((points - np.average(points, 0, weights)) ** 2).sum(axis=1)
+                remaining, pair = seed_centres(points, weights, 2, self.seed, _STARTS // 2)
+                offers[cluster] = (spread - remaining if len(pair) == 2 else -math.inf, pair)
+            parents.append(max(offers, key=lambda cluster: offers[cluster][0]))
+            pairs.append(offers.pop(parents[-1])[1])
+            labels = descending(parents, pairs)(self.sample)[:, -1]
+
+        def members(pairs: list, points: np.ndarray) -> np.ndarray:
+            return np.column_stack([np.zeros(len(points)), descending(parents, pairs)(points)[:, :-1]]) == parents
+
+        return descending(parents, [split.centres for split in self._refine(pairs, members)])
+
+    def _medoid_candidates(self, gaps: np.ndarray, medoids: np.ndarray) -> list[np.ndarray]:
+        """Per cluster, its medoid and then the sampled members that lie most centrally among the sample."""
+        labels = gaps[medoids].argmin(axis=0)
+        costs = (self.weights * (labels == np.arange(len(medoids))[:, None])) @ gaps
+        members = (np.flatnonzero(labels == cluster) for cluster in range(len(medoids)))
+        return [
+            np.append(medoid, own[np.argsort(cost[own], kind="stable")[:_MEDOID_CANDIDATES]])
+            for medoid, own, cost in zip(medoids, members, costs)
+        ]
+
+    def _settle_on_sample(self, gaps: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        to_centres = distances(self.sample, centres, 2)
+        own = to_centres.argmin(axis=1)[:, None] == np.arange(len(centres))
+        medoids, previous = np.sort(np.where(own, to_centres, np.inf).argmin(axis=0)), set()
+        while tuple(medoids) not in previous:
+            previous.add(tuple(medoids))
+            medoids = np.sort([candidates[1] for candidates in self._medoid_candidates(gaps, medoids)])
+        return medoids
+
+    def k_medoids(self, seeds: Sequence[np.ndarray], order: float) -> list[tuple[list[str], Clustering]]:
+        """From each set of seed centres, clusters around real points: the medoids' sorted ids, and the fit.
+
+        A pass measures, over all points, what each candidate would cost as its cluster's medoid.
+        """
+        sample, gaps, fitted = self.sample, distances(self.sample, self.sample, order), []
+        medoid_sets = [self._settle_on_sample(gaps, centres) for centres in seeds]
+        for _ in range(_MAX_PASSES if seeds else 0):
+            options = [self._medoid_candidates(gaps, medoids) for medoids in medoid_sets]
+
+            def summarize(points: np.ndarray, weights: np.ndarray, options: list = options) -> Summary:
+                labellings = nearest([sample[[own[0] for own in clusters]] for clusters in options], order)(points).T
+                return [
+                    np.append(weights[labels == n].sum(), distances(sample[own], points[labels == n], order) @ weights[labels == n])
+                    for clusters, labels in zip(options, labellings)
+                    for n, own in enumerate(clusters)
+                ]
+
+            sums, fitted, medoid_sets, settled = iter(self._pass(summarize)), [], [], True
+            for clusters in options:
+                measured, medoids = [next(sums) for _ in clusters], [own[0] for own in clusters]
+                fit = Clustering(sample[medoids], [int(part[0]) for part in measured], float(sum(part[1] for part in measured)))
+                fitted.append(([self.ids[medoid] for medoid in medoids], fit))
+                medoid_sets.append(np.sort([own[part[1:].argmin()] for own, part in zip(clusters, measured)]))
+                settled &= sum(part[1:].min() for part in measured) >= fit.cost * (1 - _SETTLED)
+            if settled:
+                break
+        return fitted
+
+    def silhouettes(self, labeller: Labeller, counts: Sequence[int], order: float = 2) -> list[tuple[float, list[int]]]:
+        """The mean silhouette and the cluster sizes of each clustering, which has `counts` clusters.
+
+        Each sampled point's silhouette is exact, from its distances to all points. Only the mean over points
+        is estimated, to a standard error of about 0.005, and it too is exact for up to 2048 distinct points.
+        """
+        sample, starts = self.sample, np.cumsum([0, *counts])
+
+        def summarize(points: np.ndarray, weights: np.ndarray) -> Summary:
+            membership = np.zeros((len(points), starts[-1]))
+            np.put_along_axis(membership, labeller(points) + starts[:-1], weights[:, None], axis=1)
+            blocks = (slice(at, at + _POINTS_AT_ONCE) for at in range(0, len(points), _POINTS_AT_ONCE))
+            return [sum(distances(points[block], sample, order).T @ membership[block] for block in blocks), membership.sum(axis=0)]
+
+        if not counts:
+            return []
+        all_totals, all_sizes = self._pass(summarize)
+        scores = []
+        for labels, totals, sizes in zip(labeller(sample).T, np.hsplit(all_totals, starts[1:]), np.split(all_sizes, starts[1:])):
+            own = labels[:, None] == np.arange(len(sizes))
+            within = totals[own] / np.maximum(sizes[labels] - 1, 1)
+            between = np.where(own, np.inf, totals / sizes).min(axis=1)
+            values = np.where(sizes[labels] > 1, (between - within) / np.maximum(between, within), 0)
+            scores.append((float(np.average(values, weights=self.weights)), sizes.astype(int).tolist()))
+        return scores

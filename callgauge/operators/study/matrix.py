@@ -1,0 +1,147 @@
+"""From tasks to a model matrix: split, encode, fill gaps, drop near-duplicate features, and standardise."""
+
+import json
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.functions.geometry import as_matrix, as_vectors
+from callgauge.operators.passes import Passes, Summary, add
+from callgauge.operators.ranking import exact_quantiles, running_total
+from callgauge.operators.study.profiling import LABEL, numeric_columns
+from callgauge.operators.study.task_features import engineered_features, long_query_threshold
+from callgauge.session import materialize, small_table
+
+CATEGORICAL = ("task_complexity", "task_domain", "query_aspects", "tool_aspects")
+MAX_CORRELATION = 0.97
+SPLIT_SEED = 42
+
+# Correlations take a square matrix of all features, so more indicators are refused rather than attempted.
+MAX_INDICATORS = 2000
+
+STATISTICS_SCHEMA = """feature string, feature_no int, median double, mean double, std double, kept boolean,
+    test_max double"""
+
+
+class FeatureStatistics(NamedTuple):
+    """What was learned about one feature; `test_max` is its greatest scaled value among the test tasks."""
+
+    feature: str
+    feature_no: int
+    median: float
+    mean: float
+    std: float
+    kept: bool
+    test_max: float | None
+
+
+def with_split(tasks: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add `split`: 80% train, 10% validation and 10% test within each label, in the order of a hash of the id."""
+    shuffled = tasks.selectExpr("*", f"md5('{seed}:' || task_uid) AS digest", "1 AS one")
+    split = """CASE WHEN so_far <= total * 8 DIV 10 THEN 'train' WHEN so_far <= total * 9 DIV 10 THEN 'validation'
+        ELSE 'test' END AS split"""
+    return running_total(shuffled, "one", ["digest", "task_uid"], [LABEL]).selectExpr(*tasks.columns, split)
+
+
+def _compact_features(columns: list[str], long_query_words: float) -> list[Column]:
+    """A task's numeric features as `numbers`, and the names of its indicators that are 1 as `levels`."""
+    numbers = F.array(*map(F.expr, columns), *engineered_features(long_query_words).values())
+    levels = ", ".join(f"'{name}=' || {name}" for name in CATEGORICAL)
+    return [numbers.alias("numbers"), F.expr(f"array({levels}) AS levels")]
+
+
+def _dense(numbers: pa.Array, levels: pa.Array, names: list[str], medians: np.ndarray) -> np.ndarray:
+    """The unscaled feature rows of a batch, with gaps filled. An unknown category sets no indicator."""
+    values = as_matrix(numbers, len(names) + 1)
+    positions = pc.index_in(pc.list_flatten(levels), pa.array(names)).fill_null(len(names))
+    values[pc.list_parent_indices(levels).to_numpy(), positions.to_numpy()] = 1
+    return np.where(np.isnan(values[:, :-1]), medians, values[:, :-1])
+
+
+def _indicator_medians(compact: DataFrame) -> dict[str, float]:
+    """Every indicator in feature order, with its median in train: 1 if most tasks have it, 0.5 if half do."""
+    levels = compact.selectExpr("split", "posexplode(levels) AS (column_no, name)").groupBy("column_no", "name")
+    counted = sorted(levels.agg(F.expr("count_if(split = 'train') AS tasks")).take(MAX_INDICATORS + 1))
+    if len(counted) > MAX_INDICATORS:
+        raise ValueError(f"{', '.join(CATEGORICAL)} have more than {MAX_INDICATORS} values between them")
+    train = sum(level.tasks for level in counted) / len(CATEGORICAL)
+    return {level.name: (1 + np.sign(2 * level.tasks - train)) / 2 for level in counted}
+
+
+def _learn_statistics(compact: DataFrame, names: list[str], medians: np.ndarray) -> list[FeatureStatistics]:
+    def summarize(batch: pa.RecordBatch) -> Summary:
+        # Measured from the median, a constant feature is exactly 0 and the sums do not cancel.
+        offsets = _dense(batch["numbers"], batch["levels"], names, medians) - medians
+        train, test = (offsets[np.asarray(pc.equal(batch["split"], split))] for split in ("train", "test"))
+        return [len(train), train.sum(axis=0), train.T @ train, test.max(axis=0, initial=-np.inf)]
+
+    def merge(left: Summary, right: Summary) -> Summary:
+        return [*add(left[:-1], right[:-1]), np.maximum(left[-1], right[-1])]
+
+    width = len(names)
+    nothing = [0, np.zeros(width), np.zeros((width, width)), np.full(width, -np.inf)]
+    rows, sums, products, highest = Passes(compact.select("numbers", "levels", "split")).run(summarize, merge) or nothing
+    shift = sums / max(rows, 1)
+    covariance = products / max(rows, 1) - np.outer(shift, shift)
+    std = np.sqrt(covariance.diagonal())
+    scale = np.where(std > 0, std, 1)
+    repeats_earlier = (np.tril(np.abs(covariance / np.outer(scale, scale)), -1) > MAX_CORRELATION).any(axis=1)
+    test_max = [None if np.isinf(value) else value for value in ((highest - shift) / scale).tolist()]
+    columns = (medians, medians + shift, std, ~repeats_earlier)
+    return list(map(FeatureStatistics, names, range(width), *(column.tolist() for column in columns), test_max))
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """All that is needed to turn any task into a row of the matrix."""
+
+    columns: list[str]
+    long_query_words: float
+    statistics: list[FeatureStatistics]
+
+    @classmethod
+    def learn(cls, tasks: DataFrame) -> tuple["Preparation", DataFrame]:
+        """Learn from the train split, and give the matrix: `task_uid`, label, `split` and `features`."""
+        columns, threshold = numeric_columns(tasks.drop(LABEL)), long_query_threshold(tasks)
+        compact = materialize(with_split(tasks.select("task_uid", LABEL, *_compact_features(columns, threshold))))
+        train = compact.where("split = 'train'").selectExpr("posexplode(numbers) AS (feature_no, number)")
+        middles = exact_quantiles(train, "number", ["feature_no"], {"median": 0.5}).select("feature_no", "median")
+        found, indicators = dict(middles.collect()), _indicator_medians(compact)
+        numeric = [*columns, *engineered_features(threshold)]
+        medians = np.array([*(found.get(number, 0.0) for number in range(len(numeric))), *indicators.values()])
+        preparation = cls(columns, threshold, _learn_statistics(compact, [*numeric, *indicators], medians))
+        return preparation, compact.select("task_uid", LABEL, "split", preparation._scaled().alias("features"))
+
+    @property
+    def kept(self) -> list[str]:
+        """The names of the features in a matrix row, in order."""
+        return [feature.feature for feature in self.statistics if feature.kept]
+
+    def _scaled(self) -> Column:
+        names, _, medians, means, stds, kept, _ = map(np.array, zip(*self.statistics))
+
+        def scale(numbers: pa.Array, levels: pa.Array) -> pa.Array:
+            values = _dense(numbers, levels, names.tolist(), medians)
+            return as_vectors(((values - means) / np.where(stds > 0, stds, 1))[:, kept])
+
+        return F.arrow_udf(scale, "array<double>")("numbers", "levels")
+
+    def apply(self, tasks: DataFrame) -> DataFrame:
+        """`task_uid` and `features` of new tasks."""
+        compact = tasks.select("task_uid", *_compact_features(self.columns, self.long_query_words))
+        return compact.select("task_uid", self._scaled().alias("features"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the preparation as one line of JSON."""
+        small_table(spark, [[json.dumps(asdict(self))]], "value string").write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Preparation":
+        """Read a saved preparation."""
+        saved = json.loads(spark.read.text(path).first().value)
+        return cls(saved["columns"], saved["long_query_words"], [FeatureStatistics(*row) for row in saved["statistics"]])

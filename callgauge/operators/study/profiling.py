@@ -1,0 +1,117 @@
+"""A first look at a table: column profiles, crosstabs against the label, and correlations."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from callgauge.operators.passes import Passes, Summary, add
+from callgauge.operators.ranking import ranked, summarize_counts
+from callgauge.session import materialize, small_table
+
+LABEL = "can_answer"
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+# The dimensions that the label is crossed with. Those with very many values show only their most common.
+DIMENSIONS = {
+    "is_live_benchmark": "string(is_live_benchmark)",
+    "task_domain": "task_domain",
+    "task_complexity": "task_complexity",
+    "query_aspects": "query_aspects",
+    "tool_aspects": "tool_aspects",
+    "coverage_bin": """CASE WHEN aspect_coverage_ratio <= -0.01 THEN NULL WHEN aspect_coverage_ratio <= 0 THEN '0'
+        WHEN aspect_coverage_ratio <= 0.5 THEN '(0, 0.5]' WHEN aspect_coverage_ratio <= 1 THEN '(0.5, 1]' END""",
+}
+TOP_ONLY_DIMENSIONS, TOP_VALUES = ("query_aspects", "tool_aspects"), 12
+
+
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """The names of the numeric columns, in order."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def profile(tasks: DataFrame) -> DataFrame:
+    """Counts, moments, exact quartiles and the top value of every column, for all tasks and per label."""
+    numeric, key = numeric_columns(tasks), ["subset", "column_name"]
+    cells = ", ".join(
+        f"'{name}', double({name}), NULL" if name in numeric else f"'{name}', NULL, string({name})" for name in tasks.columns
+    )
+    counts = materialize(
+        tasks.selectExpr(LABEL, f"stack({len(tasks.columns)}, {cells}) AS (column_name, value, text)")
+        .groupBy(LABEL, "column_name", "value", "text")
+        .count()
+        .selectExpr(f"explode(array('all', string({LABEL}))) AS subset", "*")
+        .groupBy(*key, "value", "text")
+        .agg(F.expr("sum(count) AS count"))
+    )
+    filled = "(value IS NOT NULL OR text IS NOT NULL)"
+    totals = counts.groupBy(*key).agg(
+        F.expr(f"sum(if({filled}, count, 0)) AS filled"),
+        F.expr(f"sum(if({filled}, 0, count)) AS nulls"),
+        F.expr(f"count_if({filled}) AS distinct_values"),
+        F.expr("sum(value * count) / sum(count) FILTER (WHERE value IS NOT NULL) AS mean"),
+        F.expr("min(struct(-count AS rarity, text)) FILTER (WHERE text IS NOT NULL) AS top"),
+    )
+    numbers = counts.where("value IS NOT NULL")
+    spread = numbers.join(totals, key).groupBy(*key).agg(
+        F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), sum(count) - 1)) AS std")
+    )
+    described = totals.join(spread, key, "left").join(summarize_counts(numbers, key, QUARTILES), key, "left")
+    return described.selectExpr(
+        *key, "filled", "nulls", "distinct_values", "mean", "std", "minimum", *QUARTILES, "maximum",
+        "top.text AS top_value", "-top.rarity AS top_count",
+    )
+
+
+def crosstabs(tasks: DataFrame) -> DataFrame:
+    """Tasks, refusals and the answer rate per value of each dimension, ranked by the number of tasks."""
+    cells = ", ".join(f"'{name}', {value}" for name, value in DIMENSIONS.items())
+    counts = (
+        tasks.selectExpr(LABEL, f"stack({len(DIMENSIONS)}, {cells}) AS (dimension, value)")
+        .where("value IS NOT NULL")
+        .groupBy("dimension", "value")
+        .agg(
+            F.expr("count(*) AS tasks"),
+            F.expr(f"count_if({LABEL} = 0) AS refused"),
+            F.expr(f"count_if({LABEL} = 1) AS answerable"),
+            F.expr(f"count_if({LABEL} = 1) / count(*) AS answer_rate"),
+        )
+    )
+    shown = ~F.col("dimension").isin(*TOP_ONLY_DIMENSIONS) | (F.col("rank") <= TOP_VALUES)
+    return ranked(counts, ["dimension"], "int", rank=[F.desc("tasks"), "value"]).where(shown)
+
+
+def correlations(tasks: DataFrame) -> DataFrame:
+    """The Pearson correlation of every ordered pair of numeric columns, over the rows that have both.
+
+    One pass gathers all sums as matrices, in which entry (a, b) covers column a on the rows that have b.
+    """
+    names = numeric_columns(tasks)
+    numbers = tasks.selectExpr(*(f"double({name}) AS {name}" for name in names))
+    means = np.nan_to_num(np.array(numbers.selectExpr(*(f"avg({name})" for name in names)).first(), float))
+
+    def summarize(batch: pa.RecordBatch) -> Summary:
+        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
+        present = ~np.isnan(values)
+        centred, mask = np.where(present, values - means, 0), present.astype(float)
+        extremes = np.hstack([np.where(present, values, -np.inf), np.where(present, -values, -np.inf)])
+        overall = extremes.max(axis=0)
+        reach = [overall if rows.all() else extremes[rows].max(axis=0, initial=-np.inf) for rows in present.T]
+        return [mask.T @ mask, centred.T @ mask, (centred**2).T @ mask, centred.T @ centred, np.array(reach).T]
+
+    def merge(left: Summary, right: Summary) -> Summary:
+        return [*add(left[:-1], right[:-1]), np.maximum(left[-1], right[-1])]
+
+    size = len(names)
+    nothing = [*np.zeros((4, size, size)), np.zeros((2 * size, size))]
+    rows, sums, squares, products, reach = Passes(numbers).run(summarize, merge) or nothing
+    varies = reach[:size] > -reach[size:]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread = squares - sums**2 / rows
+        matrix = np.clip((products - sums * sums.T / rows) / np.sqrt(spread * spread.T), -1, 1)
+    pairs = (
+        (names[a], names[b], int(rows[a, b]), float(matrix[a, b]) if varies[a, b] and varies[b, a] else None)
+        for a, b in np.ndindex(size, size)
+    )
+    return small_table(tasks.sparkSession, pairs, "column_a string, column_b string, tasks bigint, correlation double")

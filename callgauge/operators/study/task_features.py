@@ -1,0 +1,114 @@
+"""Features that are derived from the task table: per task, and per tool."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.text import find_all
+from callgauge.operators.ranking import exact_quantiles
+
+# The scores that describe a task's situation, and the names of the three that are standardised.
+SITUATION_AXES = {"semantic_match": "z_match", "tool_load": "z_tool_load", "risk": "z_risk"}
+
+# The task columns that are averaged over the tasks in which a tool is offered.
+TOOL_MEANS = {
+    "answer_rate": "can_answer",
+    "avg_co_available_tools": "num_available_tools",
+    "avg_query_word_count": "query_word_count",
+    "avg_total_params": "total_params",
+    "avg_required_params": "total_required_params",
+    "live_rate": "is_live_benchmark",
+}
+
+
+def _per(part: str, whole: str) -> str:
+    return f"coalesce(try_divide({part}, {whole}), 0)"
+
+
+def tool_list() -> Column:
+    """The distinct names in `tool_names`, trimmed and without empty ones."""
+    return F.array_distinct(find_all(F.coalesce("tool_names", F.lit("")), r"(?U)[^|\s](?:[^|]*[^|\s])?"))
+
+
+def long_query_threshold(tasks: DataFrame) -> float:
+    """The upper quartile of the queries' word counts."""
+    return exact_quantiles(tasks, "query_word_count", [], {"q3": 0.75}).first().q3 or 0.0
+
+
+def engineered_features(long_query_words: float) -> dict[str, Column]:
+    """The 14 engineered features of a task, by name."""
+    upper_case_runs = "regexp_count(query, '(?<![A-Za-z])[A-Z]{2,}+(?![a-z])')"
+    quote_pairs = " + ".join(f"regexp_count(query, {quote}) DIV 2" for quote in ("\"'\"", "'\"'"))
+    prefixes = F.array_distinct(F.transform(tool_list(), lambda name: F.substring_index(name, ".", 1)))
+    features = {
+        "required_params_ratio": _per("total_required_params", "total_params"),
+        "avg_params_per_tool": _per("total_params", "num_available_tools"),
+        "query_avg_word_length": _per("regexp_count(query, \"[A-Za-z0-9']\")", "regexp_count(query, \"[A-Za-z0-9']+\")"),
+        "query_mentions_number": "int(query RLIKE '[0-9]')",
+        "tool_name_diversity": F.array_size(prefixes),
+        "query_has_question": "int(contains(query, '?'))",
+        "query_uppercase_ratio": _per(upper_case_runs, "regexp_count(query, '[A-Za-z]+')"),
+        "log_total_params": "log1p(total_params)",
+        "no_available_tools_flag": "int(num_available_tools = 0)",
+        "required_params_per_tool": _per("total_required_params", "num_available_tools"),
+        "quoted_string_count": f"int({quote_pairs})",
+        "long_query_flag": f"int(query_word_count > {long_query_words}D)",
+        "tool_desc_per_tool": _per("tool_description_total_length", "num_available_tools"),
+        "tool_name_token_count": "regexp_count(coalesce(tool_names, ''), '(?<![A-Za-z0-9])[A-Za-z0-9]|(?<=[a-z])[A-Z]')",
+    }
+    return {name: F.expr(value) if isinstance(value, str) else value for name, value in features.items()}
+
+
+def standardized(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Add each column, under its new name, as standard deviations from its mean; 0 if it is constant."""
+    moments = rows.selectExpr(*(f"array(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), 0))" for c in names)).first()
+    return rows.withColumns(
+        {
+            name: (F.col(column) - mean) / std if std else F.lit(0.0)
+            for (column, name), (mean, std) in zip(names.items(), moments)
+        }
+    )
+
+
+def with_situation_scores(tasks: DataFrame) -> DataFrame:
+    """Add four readable scores to each task, and the standardised axes on which tasks are clustered."""
+
+    def clipped(column: str, top: float) -> str:
+        return f"least(greatest({column}, 0), {top}D)"
+
+    def damped(value: str) -> str:
+        return f"log1p(greatest({value}, 0))"
+
+    signals = "(query_sensitive_data_signal + query_code_signal + query_temporal_signal)"
+    match = (
+        "aspect_coverage_ratio",
+        f"{clipped('query_tool_token_jaccard', 0.4)} / 0.4D",
+        f"{clipped('query_tool_action_overlap', 2)} / 2",
+    )
+    tools = ("num_available_tools", "total_params", "total_required_params")
+    query = (clipped("query_word_count", 200), "query_multi_intent_score", clipped("query_specificity_score", 20))
+    scored = tasks.selectExpr(
+        "*",
+        f"({' + '.join(match)}) / 3 AS semantic_match",
+        f"({' + '.join(map(damped, tools))}) / 3 AS tool_load",
+        f"({damped('risky_tool_action_count')} + {signals}) / 4 AS risk",
+        f"({' + '.join(map(damped, query))}) / 3 AS query_load",
+    )
+    return standardized(scored, SITUATION_AXES)
+
+
+def tool_table(tasks: DataFrame) -> DataFrame:
+    """One row per tool: in how many tasks it is offered, and what those tasks are like."""
+    usage = tasks.withColumn("tool_name", F.explode(tool_list())).groupBy("tool_name").agg(
+        F.expr("count(*) AS n_tasks"), *(F.expr(f"avg({column}) AS {name}") for name, column in TOOL_MEANS.items())
+    )
+    return usage.selectExpr(
+        "tool_name",
+        "substring_index(tool_name, '.', 1) AS tool_prefix",
+        "n_tasks",
+        *TOOL_MEANS,
+        "log1p(n_tasks) AS log_n_tasks",
+        "log1p(avg_total_params) AS log_avg_total_params",
+        "if(avg_total_params > 0, avg_required_params / avg_total_params, 0) AS required_param_share",
+    )

@@ -1,0 +1,109 @@
+"""Scoring predictions, and choosing among a classifier's settings on the validation tasks."""
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from callgauge.operators.study.profiling import LABEL
+from callgauge.session import materialize, small_table
+
+HELD_OUT = "split <> 'train'"
+OUTCOME_COLUMNS = ("task_uid", LABEL, "split")
+
+
+def _share(part: float, whole: float) -> float:
+    return part / whole if whole else 0.0
+
+
+class Confusion(NamedTuple):
+    """Counts by label and prediction. Label 0, a task to refuse, is the negative class."""
+
+    tn: int
+    fp: int
+    fn: int
+    tp: int
+
+    @property
+    def accuracy(self) -> float:
+        """The share of right predictions."""
+        return _share(self.tn + self.tp, sum(self))
+
+    def class_scores(self, label: int) -> tuple[float, float, float]:
+        """Precision, recall and F1 of one class."""
+        right, claimed, missed = (self.tp, self.fp, self.fn) if label else (self.tn, self.fn, self.fp)
+        return _share(right, right + claimed), _share(right, right + missed), _share(2 * right, 2 * right + claimed + missed)
+
+    @property
+    def refusal_f1(self) -> float:
+        """The measure by which settings are chosen."""
+        return self.class_scores(0)[2]
+
+
+def confusions(predicted: DataFrame, count: int) -> list[Confusion]:
+    """One confusion per position of the `predictions` arrays, which have `count` items."""
+    cells = predicted.selectExpr(f"{LABEL} <> 0 AS label", "posexplode(predictions) AS (position, predicted)")
+    found = Counter({row[:3]: row[3] for row in cells.groupBy("position", "label", "predicted").count().collect()})
+    return [Confusion(*(found[at, label, guess] for label in (0, 1) for guess in (0, 1))) for at in range(count)]
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """A grid of settings with the held-out tasks' `predictions` under each, judged on validation alone."""
+
+    settings: Sequence[tuple]
+    schema: str
+    predicted: DataFrame
+    validation: list[Confusion]
+
+    @classmethod
+    def of(cls, settings: Sequence[tuple], schema: str, predicted: DataFrame) -> "Tuning":
+        """Judge the settings, whose columns `schema` names."""
+        predicted = materialize(predicted.select(*OUTCOME_COLUMNS, "predictions"))
+        return cls(settings, schema, predicted, confusions(predicted.where("split = 'validation'"), len(settings)))
+
+    @property
+    def best(self) -> int:
+        """The position of the first setting with the highest refusal F1."""
+        return max(range(len(self.settings)), key=lambda position: self.validation[position].refusal_f1)
+
+    def best_predictions(self) -> DataFrame:
+        """The best setting's `prediction` for each validation and test task."""
+        return self.predicted.selectExpr(*OUTCOME_COLUMNS, f"predictions[{self.best}] AS prediction")
+
+    def on_test(self) -> Confusion:
+        """How the best setting does on the test tasks."""
+        return confusions(self.predicted.where("split = 'test'"), len(self.settings))[self.best]
+
+    def table(self) -> DataFrame:
+        """One row per setting with its validation counts."""
+        rows = (
+            (*setting, sum(counts), *counts, counts.refusal_f1, position == self.best)
+            for position, (setting, counts) in enumerate(zip(self.settings, self.validation))
+        )
+        scores = "validation_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, refusal_f1 double, is_best boolean"
+        return small_table(self.predicted.sparkSession, rows, f"{self.schema}, {scores}")
+
+
+def majority_on_test(matrix: DataFrame) -> Confusion:
+    """How always predicting the most frequent training label does on the test tasks."""
+    counts = Counter({row[:2]: row[2] for row in matrix.groupBy("split", matrix[LABEL] != 0).count().collect()})
+    refusals, answers = counts["test", False], counts["test", True]
+    if counts["train", True] > counts["train", False]:
+        return Confusion(0, refusals, 0, answers)
+    return Confusion(refusals, 0, answers, 0)
+
+
+def comparison(matrix: DataFrame, on_test: dict[str, Confusion]) -> DataFrame:
+    """One row per model with its test counts and scores; the first with the highest refusal F1 `is_best`."""
+    best = max(on_test, key=lambda model: on_test[model].refusal_f1)
+    rows = (
+        (model, sum(counts), *counts, counts.accuracy, *counts.class_scores(0), *counts.class_scores(1), model == best)
+        for model, counts in on_test.items()
+    )
+    schema = """model string, test_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double,
+        precision_0 double, recall_0 double, f1_0 double, precision_1 double, recall_1 double, f1_1 double,
+        is_best boolean"""
+    return small_table(matrix.sparkSession, rows, schema)

@@ -1,0 +1 @@
+"""Preparing the test set: entries, function documents, conversations and run plans."""

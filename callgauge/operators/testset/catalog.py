@@ -1,0 +1,60 @@
+"""The test categories, and the names by which users choose categories and models."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import categories
+from callgauge.operators.testset.entries import all_entries
+
+# What makes a category a member of each collection.
+COLLECTIONS = {
+    "all": "true",
+    "all_scoring": "section <> 'format_sensitivity'",
+    "live": "section = 'live'",
+    "non_live": "section = 'non_live'",
+    "multi_turn": "section = 'multi_turn'",
+    "agentic": "section = 'agentic'",
+    "single_turn": "section IN ('live', 'non_live')",
+    "python": "section IN ('live', 'non_live') AND language = 'python'",
+    "non_python": "section IN ('live', 'non_live') AND language <> 'python'",
+    "memory": "contains(category, 'memory')",
+    "web_search": "contains(category, 'web_search')",
+}
+
+
+def category_sizes(cases: DataFrame) -> DataFrame:
+    """The number of `entries` of every category, prerequisites included."""
+    return all_entries(cases).groupBy("category").agg(F.count("*").alias("entries"))
+
+
+def collection_members(cases: DataFrame) -> DataFrame:
+    """One row per collection and scored category in it, with the category's section, language and size."""
+    described = category_sizes(cases).where(~categories.is_prerequisite("category")).select(
+        "category",
+        categories.section_of("category").alias("section"),
+        categories.category_language("category").alias("language"),
+        "entries",
+    )
+    member_of = F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in COLLECTIONS.items())))
+    return described.select(F.explode(member_of).alias("collection"), "*")
+
+
+def resolve_categories(cases: DataFrame, names: Sequence[str]) -> list[str]:
+    """The sorted, distinct categories that a mix of collection and category names stands for."""
+    named = F.col("collection").isin(*names) | F.col("category").isin(*names)
+    found = {row.category for row in collection_members(cases).where(named).select("category").collect()}
+    if unknown := set(names) - found - set(COLLECTIONS):
+        raise ValueError(f"unknown categories or collections: {', '.join(sorted(unknown))}")
+    return sorted(found)
+
+
+def choose_models(registry: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """The registry rows of the named models, or of all. A name that is not registered is refused."""
+    if names is None:
+        return registry
+    chosen = registry.where(F.col("model").isin(*names))
+    if unknown := set(names) - {row.model for row in chosen.select("model").collect()}:
+        raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
+    return chosen

@@ -1,0 +1,66 @@
+"""Adapting chat turns to models that lack a system role or insist on alternating roles."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.arrays import let, or_empty, record
+from callgauge.functions.text import or_blank
+
+NO_QUERY = "User did not specify a query."
+
+
+def _contents_of(messages: Column, role: str) -> Column:
+    return F.filter(messages, lambda message: message["role"] == role)["content"]
+
+
+def system_prompt(messages: Column) -> Column:
+    """The content of the first system message, if any."""
+    return F.get(_contents_of(messages, "system"), 0)
+
+
+def last_user_message(messages: Column) -> Column:
+    """The content of the last user message, or a fixed text if there is none."""
+    return F.coalesce(F.try_element_at(_contents_of(messages, "user"), F.lit(-1)), F.lit(NO_QUERY))
+
+
+def system_as_user(messages: Column) -> Column:
+    """The messages with every system role turned into user."""
+    return F.transform(
+        messages, lambda m: m.withField("role", F.when(m["role"] == "system", "user").otherwise(m["role"]))
+    )
+
+
+def merge_user_runs(messages: Column) -> Column:
+    """The messages with each run of user messages joined into one by blank lines."""
+
+    def is_user(position: Column) -> Column:
+        return F.equal_null(F.get(messages, position)["role"], F.lit("user"))
+
+    def runs(starts: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(starts, number + 1), F.array_size(messages))
+            text = F.array_join(F.slice(messages, start + 1, end - start)["content"], "\n\n")
+            return record(role=F.get(messages, start)["role"], content=text)
+
+        return F.transform(starts, run)
+
+    return let(F.array_compact(F.transform(messages, lambda _, n: F.when(~(is_user(n) & is_user(n - 1)), n))), runs)
+
+
+def reshaped_turns(cases: DataFrame) -> DataFrame:
+    """One row per case and turn: its system prompt, last user message, and adapted roles and contents."""
+    messages = F.col("messages")
+    tidy = F.transform(F.array_compact(or_empty("raw")), lambda m: m.withField("content", or_blank(m["content"])))
+    return (
+        cases.select("case_id", F.posexplode("question").alias("turn", "raw"))
+        .withColumn("messages", tidy)
+        .withColumn("adapted", let(system_as_user(messages), merge_user_runs))
+        .select(
+            "case_id",
+            "turn",
+            system_prompt(messages).alias("system_prompt"),
+            last_user_message(messages).alias("last_user"),
+            F.col("adapted.role").alias("roles"),
+            F.col("adapted.content").alias("contents"),
+        )
+    )

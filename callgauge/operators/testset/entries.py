@@ -1,0 +1,124 @@
+"""From test cases to entries. An entry is a case run under one category, and what a model replies to."""
+
+from collections.abc import Sequence
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import categories, prompt_formats
+from callgauge.functions.arrays import length_of, or_empty, record
+
+MEMORY_BACKENDS = ("kv", "vector", "rec_sum")
+
+# The datasets that are run under several categories.
+VARIANTS = {
+    "web_search": ("web_search_base", "web_search_no_snippet"),
+    "memory": tuple(f"memory_{backend}" for backend in MEMORY_BACKENDS),
+    "memory_prereq": tuple(f"memory_{backend}_prereq" for backend in MEMORY_BACKENDS),
+}
+
+ANSWER_FORMAT_MESSAGE = (
+    "End with one message of the form {'answer': ..., 'context': ...}, holding a short, exact answer and a "
+    "sentence on how you found it. If you cannot find the answer, say so in both fields."
+)
+
+
+@cache
+def _case_variants() -> Column:
+    dataset, case_id = F.col("dataset"), F.col("case_id")
+    names = F.coalesce(
+        *(F.when(dataset == name, F.lit(list(variants))) for name, variants in VARIANTS.items()), F.array(dataset)
+    )
+    index = F.when(case_id.startswith(dataset), F.substr(case_id, F.length(dataset) + 1))
+    return F.transform(
+        names,
+        lambda category: record(
+            entry_id=F.coalesce(F.concat(category, index), case_id),
+            category=category,
+            entry_index="line_no",
+            config=F.lit(None).cast("string"),
+        ),
+    )
+
+
+@cache
+def _format_variants() -> Column:
+    count = len(prompt_formats.CONFIGS)
+
+    def variant(number: Column) -> Column:
+        index, config = F.col("format_pos") * count + number, prompt_formats.config_text(number)
+        return record(
+            entry_id=prompt_formats.format_entry_id(index, config, F.col("case_id")),
+            category=F.lit(categories.FORMAT_CATEGORY),
+            entry_index=index,
+            config=config,
+        )
+
+    return F.transform(or_empty(F.when(F.isnotnull("format_pos"), F.sequence(F.lit(0), F.lit(count - 1)))), variant)
+
+
+def case_entries(cases: DataFrame) -> DataFrame:
+    """Each case once per category of its dataset, with `entry_id`, `category` and `entry_index`."""
+    return cases.select("*", F.inline(_case_variants()))
+
+
+def format_entries(cases: DataFrame) -> DataFrame:
+    """Each case picked for the format test once per prompt format, which is named in `config`."""
+    return cases.where("format_pos IS NOT NULL").select("*", F.inline(_format_variants()))
+
+
+def all_entries(cases: DataFrame) -> DataFrame:
+    """`case_entries` and `format_entries` together, from one pass over the cases."""
+    return cases.select("*", F.inline(F.concat(_case_variants(), _format_variants())))
+
+
+def main_category() -> Column:
+    """An entry's category, or for a prerequisite the category that it prepares."""
+    return F.replace("category", F.lit("_prereq"))
+
+
+def _uses_memory() -> Column:
+    return F.col("dataset").isin("memory", "memory_prereq")
+
+
+def tool_classes() -> Column:
+    """The tool classes of an entry: its backend's for memory entries, else those of the case."""
+    memory_class = F.regexp_replace(main_category(), "^memory_", "MemoryAPI_")
+    return F.when(_uses_memory(), F.array(memory_class)).otherwise(F.col("involved_classes"))
+
+
+def with_dependencies(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add `depends_on`: the prerequisites among `entries` that must run first, in order.
+
+    Those share the entry's scenario, backend and `by` columns. Entries outside any chain bypass the join,
+    where their null scenario would be one huge key.
+    """
+    in_chain = _uses_memory() & F.isnotnull("scenario")
+    key = [*by, "scenario", "main_category"]
+    linked = entries.where(in_chain).withColumn("main_category", main_category())
+    place = F.struct("line_no", "case_id", "entry_id")
+    prerequisites = linked.where("dataset = 'memory_prereq'")
+    chains = prerequisites.groupBy(*key).agg(F.sort_array(F.collect_list(place)).alias("chain"))
+    earlier = F.filter(or_empty("chain"), lambda link: (F.col("dataset") == "memory") | (link < place))
+    dependent = linked.join(chains, key, "left").select(*entries.columns, earlier["entry_id"].alias("depends_on"))
+    return dependent.unionByName(entries.where(~in_chain).withColumn("depends_on", F.array()))
+
+
+def runnable_entries(cases: DataFrame) -> DataFrame:
+    """The case entries with all that a run needs: messages, tool classes, snippet flag and dependencies."""
+    system = F.array(record(role=F.lit("system"), content=F.lit(ANSWER_FORMAT_MESSAGE)))
+    opening = F.array(F.concat(system, or_empty(F.get("question", 0))))
+    instructed = F.concat(opening, F.slice("question", 2, length_of("question")))
+    dataset = F.col("dataset")
+    entries = case_entries(cases).withColumns(
+        {
+            "show_snippet": F.when(dataset == "web_search", F.col("category") == "web_search_base"),
+            "classes": tool_classes(),
+            "question": F.when(dataset.isin("web_search", "memory"), instructed).otherwise(F.col("question")),
+        }
+    )
+    return with_dependencies(entries).select(
+        "entry_id", "case_id", "category", "show_snippet", "classes", "depends_on",
+        "question", "function_docs", "accepted",
+    )

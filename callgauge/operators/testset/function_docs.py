@@ -1,0 +1,36 @@
+"""Reading the function documents of test cases, which are loosely shaped JSON."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import flat_map, let, or_empty, record
+
+PROPERTIES = ".parameters.properties"
+
+
+def documents() -> Column:
+    """A case's documents as an array of `func_no` and `doc`; null if they are missing or broken."""
+    return F.transform(J.as_list(J.parse("function_docs")), lambda doc, n: record(func_no=n, doc=doc))
+
+
+def has_python_documents() -> Column:
+    """Whether a case has documents, and they describe Python functions."""
+    return F.isnotnull("function_docs") & ~F.contains("dataset", F.lit("java"))
+
+
+def descend(roots: Column, children: Callable[[Column], Column]) -> Column:
+    """`roots` and all their descendants within a case's documents, level by level.
+
+    No document nests deeper than its text has braces, which bounds the walk without limiting it.
+    """
+
+    def deeper(walk: Column, _: Column) -> Column:
+        advanced = record(seen=F.concat(walk["seen"], walk["level"]), level=flat_map(walk["level"], children))
+        return F.when(F.array_size(walk["level"]) == 0, walk).otherwise(advanced)
+
+    levels = F.sequence(F.lit(0), F.regexp_count("function_docs", F.lit(r"\{")))
+    start = let(or_empty(roots), lambda level: record(seen=F.slice(level, 1, 0), level=level))
+    return F.aggregate(levels, start, deeper, lambda walk: walk["seen"])

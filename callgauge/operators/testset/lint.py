@@ -1,0 +1,127 @@
+"""The format rules for Python function documents."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import classify, flat_map, is_true, record
+from callgauge.functions.text import is_keyword
+from callgauge.operators.testset.function_docs import PROPERTIES, descend, documents, has_python_documents
+
+# The type tags that a document may use, by the kind of value that they stand for.
+TAGS_BY_KIND = {
+    "boolean": ["boolean"],
+    "list": ["array", "tuple"],
+    "string": ["string"],
+    "integer": ["integer"],
+    "float": ["float"],
+    "dict": ["dict"],
+    "any": ["any"],
+}
+
+MESSAGES = {
+    "fields": "must hold just name, description and parameters, and those just type, properties and required",
+    "reserved": "is named like a Python keyword",
+    "incomplete": "must be an object with a type and a description",
+    "bad_type": "has an unknown type",
+    "needs_items": "is a list but gives no valid type for its items",
+    "needs_properties": "is a dict but has neither properties nor typed additionalProperties",
+    "stray_field": "has items or properties that its type does not allow",
+    "bad_enum": "has an enum that is not a list of values of its type",
+    "bad_default": "has a default of another type",
+    "unknown_required": "is required but not defined",
+    "required_with_default": "is required yet has a default",
+    "optional_without_default": "is optional but has no default",
+}
+
+
+def _declared_kind(spec: Column, path: str = ".type") -> Column:
+    return classify(J.as_string(spec, path), TAGS_BY_KIND)
+
+
+def _has_right_fields(doc: Column) -> Column:
+    return is_true(
+        (F.map_keys(J.as_dict(doc)) == F.lit(["description", "name", "parameters"]))
+        & (F.map_keys(J.as_dict(doc, ".parameters")) == F.lit(["properties", "required", "type"]))
+        & F.isnotnull(J.as_dict(doc, PROPERTIES))
+        & F.isnotnull(J.as_list(doc, ".parameters.required"))
+    )
+
+
+def _parameters(holder: Column, path: str, parent: Column | None = None) -> Column:
+    """The members of a properties object. `kind` is null if one is too broken to be checked further."""
+
+    def parameter(member: Column) -> Column:
+        spec = member["value"]
+        complete = F.isnotnull(J.at(spec, ".type")) & F.isnotnull(J.at(spec, ".description"))
+        return record(
+            name=member["key"],
+            path=member["key"] if parent is None else F.concat_ws(".", parent, member["key"]),
+            top_level=F.lit(parent is None),
+            spec=spec,
+            complete=complete,
+            kind=F.when(complete, _declared_kind(spec)),
+        )
+
+    return F.transform(J.members(holder, path), parameter)
+
+
+def _parameter_findings(parameter: Column, required: Column) -> Column:
+    spec, kind = parameter["spec"], parameter["kind"]
+
+    def has(field: str) -> Column:
+        return F.isnotnull(J.at(spec, f".{field}"))
+
+    def misfits(value: Column) -> Column:
+        return (kind != "any") & (J.kind(value) != kind)
+
+    default = J.at(spec, ".default")
+    is_required = F.array_contains(required, parameter["name"])
+    typed_rules = {
+        "needs_items": (kind == "list") & F.isnull(_declared_kind(spec, ".items.type")),
+        "needs_properties": (kind == "dict") & ~has("properties") & ~has("additionalProperties.type"),
+        "stray_field": (has("items") & (kind != "list")) | (has("properties") & (kind != "dict")),
+        "bad_enum": has("enum") & F.coalesce(F.exists(J.as_list(spec, ".enum"), misfits), F.lit(True)),
+        "bad_default": ~F.is_variant_null(default) & misfits(default),
+        "required_with_default": parameter["top_level"] & is_required & has("default"),
+        "optional_without_default": parameter["top_level"] & ~is_required & ~has("default"),
+    }
+    rules = {
+        "reserved": is_keyword(parameter["name"]),
+        "incomplete": ~parameter["complete"],
+        "bad_type": parameter["complete"] & F.isnull(kind),
+        **{rule: F.isnotnull(kind) & broken for rule, broken in typed_rules.items()},
+    }
+    broken_rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in rules.items())))
+    return F.transform(broken_rules, lambda rule: record(path=parameter["path"], rule=rule))
+
+
+def lint_documents(cases: DataFrame) -> DataFrame:
+    """One row per case, document, parameter path and broken rule, with a `message` for the author."""
+    doc, required = F.col("doc"), F.col("required")
+    required_names = F.transform(
+        J.as_list(doc, ".parameters.required"), lambda name: F.coalesce(J.as_string(name), F.to_json(name))
+    )
+    parameters = descend(
+        _parameters(doc, PROPERTIES),
+        lambda outer: F.when(outer["kind"] == "dict", _parameters(outer["spec"], ".properties", outer["path"])),
+    )
+    undefined = F.array_except(required, F.map_keys(J.as_dict(doc, PROPERTIES)))
+    findings = F.concat(
+        flat_map(parameters, lambda parameter: _parameter_findings(parameter, required)),
+        F.transform(undefined, lambda name: record(path=name, rule=F.lit("unknown_required"))),
+    )
+    wrong_fields = F.array(record(path=F.lit(""), rule=F.lit("fields")))
+    subject = F.when(F.col("rule") != "fields", F.concat(F.lit("parameter "), "path")).otherwise("the object")
+    complaint = classify(F.col("rule"), {message: [rule] for rule, message in MESSAGES.items()})
+    return (
+        cases.where(has_python_documents())
+        .select("case_id", "function_docs", F.inline(documents()))
+        .withColumn("required", required_names)
+        .select(
+            "case_id",
+            "func_no",
+            F.inline(F.when(_has_right_fields(doc), F.array_distinct(findings)).otherwise(wrong_fields)),
+        )
+        .withColumn("message", F.format_string("In document %d, %s %s.", "func_no", subject, complaint))
+    )

@@ -1,0 +1,121 @@
+"""What is left to run: pending entries, coverage of the stored results, and failed inferences."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import categories
+from callgauge.functions import json_values as J
+from callgauge.operators.ranking import ranked
+from callgauge.operators.testset.entries import main_category, with_dependencies
+from callgauge.session import materialize, parallelism
+
+FAILURE_PREFIX = "Error during inference: "
+RESULT_KEY = ["model", "entry_id"]
+
+# The working order: the first of these words in a category's name gives its priority.
+PRIORITIES = {"prereq": 0, "web_search": 1, "multi_turn": 3, "memory": 4}
+DEFAULT_PRIORITY = 2
+
+SELECTION_SCHEMA = "model string, category string, entry_ids array<string>"
+
+
+def for_each_model(work: DataFrame, key: str, models: DataFrame) -> DataFrame:
+    """Every piece of work for every model, which is what a full run consists of.
+
+    The pieces are hashed into lanes by `key` and each model is listed once per lane, so the join spreads
+    evenly whether or not Spark finds the models few enough to broadcast.
+    """
+    lanes = parallelism(work)
+    in_lanes = models.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return work.withColumn("lane", F.pmod(F.xxhash64(key), lanes)).join(in_lanes, "lane").drop("lane")
+
+
+def work_plan(pending: DataFrame) -> DataFrame:
+    """Order each model's pending entries, and link them to the prerequisites that are still to run.
+
+    Native function-calling models skip the prompt-format test, and a prerequisite is dropped when nothing
+    that it prepares is pending.
+    """
+    wanted = pending.where(~(F.col("is_fc_model") & (F.col("category") == categories.FORMAT_CATEGORY)))
+    wanted = materialize(
+        wanted.select(*RESULT_KEY, "category", "entry_index", "case_id", "dataset", "line_no", "scenario")
+    )
+    open_categories = wanted.select("model", F.col("category").alias("prepares")).distinct()
+    prerequisites = (
+        wanted.where(categories.is_prerequisite("category"))
+        .withColumn("prepares", main_category())
+        .join(open_categories, ["model", "prepares"], "left_semi")
+        .drop("prepares")
+    )
+    kept = wanted.where(~categories.is_prerequisite("category")).unionByName(prerequisites)
+    priority = F.coalesce(
+        *(F.when(categories.has("category", word), rank) for word, rank in PRIORITIES.items()),
+        F.lit(DEFAULT_PRIORITY),
+    )
+    planned = with_dependencies(kept, by=["model"]).select(
+        *RESULT_KEY, "category", priority.alias("priority"), "entry_index", "depends_on"
+    )
+    numbered = ranked(planned, ["model"], work_no=["priority", "category", "entry_index", "entry_id"])
+    return numbered.select(*RESULT_KEY, "category", "priority", "work_no", "depends_on")
+
+
+def result_placements(writes: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per current result, with its `category`, `written_at` and whether it is a `stray`."""
+    results = writes.groupBy(*RESULT_KEY).agg(F.max("written_at").alias("written_at"))
+    return results.join(entries.select("entry_id", "category"), "entry_id", "left").select(
+        *RESULT_KEY,
+        F.coalesce("category", categories.category_of("entry_id")).alias("category"),
+        F.isnull("category").alias("stray"),
+        "written_at",
+    )
+
+
+def coverage(placements: DataFrame, sizes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per model and category: how many entries are answered or missing, and how many results are strays."""
+    counted = placements.groupBy("model", "category").agg(
+        F.count_if(~F.col("stray")).alias("answered"),
+        F.count_if("stray").alias("stray"),
+        F.max("written_at").alias("last_written"),
+    )
+    expected = for_each_model(sizes.select("category"), "category", registry.select("model"))
+    return (
+        counted.join(expected, ["model", "category"], "full")
+        .join(sizes, "category", "left")
+        .join(registry.select("model", F.lit(True).alias("registered")), "model", "left")
+        .fillna({"entries": 0, "answered": 0, "stray": 0, "registered": False})
+        .selectExpr(
+            "model", "category", "registered", "entries", "answered", "entries - answered AS missing", "stray",
+            "entries = answered AND stray = 0 AS complete", "last_written",
+        )
+    )
+
+
+def failed_inferences(writes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries whose latest write for a model is a failure, with its `reason` and all `failed_writes`."""
+    text = J.string_in("result")
+    reason = F.when(F.startswith(text, F.lit(FAILURE_PREFIX)), F.substr(text, F.lit(len(FAILURE_PREFIX) + 1)))
+    results = (
+        writes.select(*RESULT_KEY, "written_at", "write_id", reason.alias("reason"))
+        .distinct()
+        .groupBy(*RESULT_KEY)
+        .agg(
+            F.max_by("reason", F.struct("written_at", "write_id")).alias("reason"),
+            F.count("reason").alias("failed_writes"),
+        )
+    )
+    failed = results.where("reason IS NOT NULL").join(entries, "entry_id")
+    return failed.select(*RESULT_KEY, "category", "case_id", "reason", "failed_writes")
+
+
+def as_selection(chosen: DataFrame, ids_per_line: int = 10_000) -> DataFrame:
+    """Lists of `entry_ids` per model and category. A long list is spread over several lines."""
+    key = ["model", "category"]
+    lines = chosen.groupBy(*key).agg(F.ceil(F.count("*") / ids_per_line).alias("lines"))
+    spread = chosen.join(lines, key).groupBy(*key, F.pmod(F.hash("entry_id"), "lines"))
+    return spread.agg(F.sort_array(F.collect_list("entry_id")).alias("entry_ids")).select(*key, "entry_ids")
+
+
+def selected_entries(entries: DataFrame, selection: DataFrame) -> DataFrame:
+    """The entries that a selection names, once for each `model` that it names them for."""
+    named = selection.select("model", "category", F.explode("entry_ids").alias("entry_id")).distinct()
+    return entries.join(named, ["category", "entry_id"])

@@ -1,0 +1,209 @@
+"""Rewriting function documents for the models and tools that will read them.
+
+Each rewrite returns the cases with their documents changed, plus a `changes` array that says what it did.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import classify, flat_map, or_empty, record
+from callgauge.functions.categories import dataset_language
+from callgauge.functions.json_edits import apply_edits, edit
+from callgauge.functions.text import is_keyword, or_blank
+from callgauge.operators.testset.function_docs import PROPERTIES, descend, documents, has_python_documents
+
+# The type tags of the test set, by the JSON Schema type that they become. All other tags become strings.
+JSON_SCHEMA_TYPES = {
+    "integer": ["integer", "byte", "short", "long", "Bigint"],
+    "number": ["number", "float", "double"],
+    "boolean": ["boolean", "bool"],
+    "array": ["array", "list", "tuple", "ArrayList", "Array", "Queue", "Stack"],
+    "object": ["dict", "object", "HashMap", "Hashtable"],
+}
+
+# The sentences that descriptions gain. Scores are comparable only if models see exactly these words.
+FLOAT_NOTE = " This is a float type value."
+SYNTAX_NOTE = " Note that the provided function is in %s syntax."
+TYPE_NOTE = " This is %s %s type parameter in string representation."
+ANY_TYPE_NOTE = " This parameter can be of any type of %s object in string representation."
+ITEMS_NOTE = " The list elements are of type %s; they are not in string representation."
+ENTRIES_NOTE = " The dictionary entries have the following schema; they are not in string representation. "
+
+
+def _under_parameters(*steps: Column | str) -> Column:
+    return F.array(F.lit("parameters"), *map(F.lit, steps))
+
+
+def _description(spec: Column) -> Column:
+    return or_blank(J.as_string(spec, ".description"))
+
+
+def _edits(*candidates: Column) -> Column:
+    return F.array_compact(F.array(*candidates))
+
+
+def rename_reserved_parameters(cases: DataFrame) -> DataFrame:
+    """Put an underscore before top-level parameters named like Python keywords, which no call could pass.
+
+    Documents, their `required` lists and the accepted answers change together.
+    """
+
+    def reserved(parameters: Column, place: str, item_no: Column, *holders: Column) -> Column:
+        return F.transform(
+            F.filter(F.map_keys(parameters), is_keyword),
+            lambda name: record(
+                place=F.lit(place),
+                item_no=item_no,
+                old_name=name,
+                new_name=F.concat(F.lit("_"), name),
+                holders=F.array_compact(F.array(*holders)),
+            ),
+        )
+
+    def in_document(item: Column) -> Column:
+        doc = item["doc"]
+        required = F.when(F.isnotnull(J.as_list(doc, ".parameters.required")), _under_parameters("required"))
+        return reserved(J.as_dict(doc, PROPERTIES), "doc", item["func_no"], _under_parameters("properties"), required)
+
+    def in_answer(answer: Column, item_no: Column) -> Column:
+        return flat_map(
+            or_empty(J.members(answer)),
+            lambda call: reserved(J.as_dict(call["value"]), "answer", item_no, F.array(call["key"])),
+        )
+
+    def renaming(found: Column) -> Column:
+        paths = F.transform(found["holders"], lambda holder: F.array_append(holder, found["old_name"]))
+        return F.transform(paths, lambda path: edit("rename", found["item_no"], path, found["new_name"]))
+
+    answers = F.flatten(F.transform(J.as_list(J.parse("accepted")), in_answer))
+    found = cases.withColumns(
+        {
+            "in_docs": or_empty(F.when(has_python_documents(), flat_map(documents(), in_document))),
+            "in_answers": or_empty(F.when(has_python_documents(), answers)),
+        }
+    )
+    changes = F.transform(F.concat("in_docs", "in_answers"), lambda change: change.dropFields("holders"))
+    return (
+        found.transform(apply_edits, "function_docs", flat_map("in_docs", renaming))
+        .transform(apply_edits, "accepted", flat_map("in_answers", renaming))
+        .withColumn("changes", F.array_distinct(changes))
+        .drop("in_docs", "in_answers")
+    )
+
+
+def _hinted_parameter(member: Column, language: Column) -> Column:
+    spec, foreign = member["value"], language != "python"
+    tag, item_tag = J.as_string(spec, ".type"), J.as_string(spec, ".items.type")
+    language_name = classify(language, {"Java": ["java"], "JavaScript": ["javascript"]})
+    language_tag = F.concat_ws(" ", language, tag)
+    is_list = language_tag.isin("java Array", "java ArrayList", "javascript array")
+    type_note = F.when(tag == "any", F.format_string(ANY_TYPE_NOTE, language_name)).otherwise(
+        F.format_string(TYPE_NOTE, language_name, or_blank(tag))
+    )
+    items_note = F.when(is_list & F.isnotnull(item_tag), F.format_string(ITEMS_NOTE, item_tag))
+    return record(
+        param=member["key"],
+        type=F.when(foreign, "string").otherwise(tag),
+        description=F.concat_ws("", _description(spec), F.when(foreign, type_note), items_note),
+        is_list=is_list,
+        has_entries=(language_tag == "javascript dict") & F.isnotnull(J.at(spec, ".properties")),
+    )
+
+
+def _object_members(holder: Column, path: str) -> Column:
+    return F.filter(or_empty(J.members(holder, path)), lambda member: F.isnotnull(J.as_dict(member["value"])))
+
+
+def add_hints(cases: DataFrame) -> DataFrame:
+    """Name the language in each document, and present Java and JavaScript parameters as strings.
+
+    Models then write such arguments as source literals; the real type moves into the description.
+    """
+    language = F.col("language")
+    syntax = classify(language, {"Java 8 SDK": ["java"], "JavaScript": ["javascript"]}, "Python 3")
+
+    def hinted(item: Column) -> Column:
+        parameters = _object_members(item["doc"], PROPERTIES)
+        return record(
+            func_no=item["func_no"],
+            function_description=F.concat(_description(item["doc"]), F.format_string(SYNTAX_NOTE, syntax)),
+            parameters=F.transform(parameters, lambda member: _hinted_parameter(member, language)),
+        )
+
+    def edits(doc: Column) -> Column:
+        def flattening(parameter: Column) -> Column:
+            def change(action: str, field: str, text: Column | None = None) -> Column:
+                return edit(action, doc["func_no"], _under_parameters("properties", parameter["param"], field), text)
+
+            return _edits(
+                change("set", "type", parameter["type"]),
+                change("set", "description", parameter["description"]),
+                F.when(parameter["is_list"], change("drop", "items")),
+                F.when(parameter["has_entries"], change("describe", "properties", F.lit(ENTRIES_NOTE))),
+            )
+
+        own = edit("set", doc["func_no"], F.lit(["description"]), doc["function_description"])
+        return F.concat(F.array(own), or_empty(F.when(language != "python", flat_map(doc["parameters"], flattening))))
+
+    objects = F.filter(documents(), lambda item: F.isnotnull(J.as_dict(item["doc"])))
+    return (
+        cases.withColumn("language", dataset_language("dataset"))
+        .withColumn("changes", F.transform(objects, hinted))
+        .transform(apply_edits, "function_docs", flat_map("changes", edits))
+        .drop("language")
+    )
+
+
+def _schema_node(func_no: Column, names: Column, steps: Column, spec: Column, is_items: bool = False) -> Column:
+    old_type = J.as_string(spec, ".type")
+    is_float = F.lit(False) if is_items else old_type == "float"
+    return record(
+        func_no=func_no,
+        path=F.array_join(names, "."),
+        old_type=old_type,
+        new_type=classify(old_type, JSON_SCHEMA_TYPES, "string"),
+        format=F.when(is_float, "float"),
+        description=F.concat_ws("", _description(spec), F.when(is_float, FLOAT_NOTE)),
+        steps=steps,
+        spec=spec,
+    )
+
+
+def _property_nodes(func_no: Column, names: Column, steps: Column, holder: Column) -> Column:
+    def node(member: Column) -> Column:
+        own_steps = F.concat(steps, F.array(F.lit("properties"), member["key"]))
+        return _schema_node(func_no, F.concat(names, F.array(member["key"])), own_steps, member["value"])
+
+    return F.transform(_object_members(holder, ".properties"), node)
+
+
+def _nodes_below(node: Column) -> Column:
+    func_no, names, steps, spec = node["func_no"], F.array(node["path"]), node["steps"], node["spec"]
+    items = J.at(spec, ".items")
+    items_node = _schema_node(func_no, F.array_append(names, "[]"), F.array_append(steps, "items"), items, True)
+    below = F.when(F.isnotnull(J.at(spec, ".properties")), _property_nodes(func_no, names, steps, spec)).when(
+        F.isnotnull(J.as_dict(items)), F.array(items_node)
+    )
+    return F.when(node["new_type"].isin("array", "object"), below)
+
+
+def to_json_schema(cases: DataFrame) -> DataFrame:
+    """Translate type tags to JSON Schema types, which is what function-calling APIs accept, at any depth."""
+
+    def edits(node: Column) -> Column:
+        def put(field: str, text: Column) -> Column:
+            return edit("set", node["func_no"], F.array_append(node["steps"], field), text)
+
+        noted = (F.when(F.isnotnull(node["format"]), put(name, node[name])) for name in ("format", "description"))
+        return _edits(put("type", node["new_type"]), *noted)
+
+    def top_level(item: Column) -> Column:
+        return _property_nodes(item["func_no"], F.array(), _under_parameters(), J.at(item["doc"], ".parameters"))
+
+    walked = descend(flat_map(documents(), top_level), _nodes_below)
+    return (
+        cases.withColumn("changes", F.transform(walked, lambda node: node.dropFields("spec")))
+        .transform(apply_edits, "function_docs", flat_map("changes", edits))
+        .withColumn("changes", F.transform("changes", lambda node: node.dropFields("steps")))
+    )

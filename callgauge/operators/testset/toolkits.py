@@ -1,0 +1,44 @@
+"""The functions that multi-turn, web-search and memory entries may call."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions import categories
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import record
+from callgauge.operators.testset.entries import case_entries, tool_classes
+
+
+def entry_functions(cases: DataFrame, toolkit_docs: DataFrame) -> DataFrame:
+    """One row per entry with the `functions` of its tool classes, in order.
+
+    Each has its `class_name`, `name`, `doc` and, if the case holds it back, the turn `held_until`.
+    """
+    docs = toolkit_docs.select("class_name", "line_no", J.string_in("doc", ".name").alias("name"), "doc")
+    classes = (
+        case_entries(cases)
+        .where(~categories.is_single_turn("category"))
+        .select("entry_id", "missed_function", F.posexplode_outer(tool_classes()).alias("class_no", "class_name"))
+    )
+    holds = F.filter("missed_function", lambda held: F.array_contains(held["names"], F.col("name")))
+    function = F.struct("class_name", "name", "doc", F.array_min(holds["turn"]).alias("held_until"))
+    placed = F.when(F.isnotnull("doc"), F.struct("class_no", "line_no", function.alias("function")))
+    return (
+        classes.join(docs, "class_name", "left")
+        .groupBy("entry_id")
+        .agg(F.sort_array(F.collect_list(placed))["function"].alias("functions"))
+    )
+
+
+def offered_and_held_back(entries: DataFrame) -> DataFrame:
+    """Arrange `entry_functions` for a run: documents `offered` at once, and those `held_back` per turn."""
+
+    def docs_from(turn: Column) -> Column:
+        return F.filter("functions", lambda function: F.equal_null(function["held_until"], turn))["doc"]
+
+    turns = F.sort_array(F.array_distinct(F.array_compact(F.col("functions.held_until"))))
+    return entries.select(
+        "entry_id",
+        docs_from(F.lit(None)).alias("offered"),
+        F.transform(turns, lambda turn: record(turn=turn, docs=docs_from(turn))).alias("held_back"),
+    )

@@ -1,0 +1,49 @@
+"""Searching groups of any size in tiles of bounded size.
+
+A join of probes with the members of their group would emit every pair. Here a task gets one block of a
+group's probes and one shard of its members, searches in memory, and emits only the best few per probe.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.session import parallelism
+
+
+class Side(NamedTuple):
+    """One side of a search. Rows with the same `identity` stay together, about `tile_rows` in a tile."""
+
+    rows: DataFrame
+    identity: str
+    tile_rows: int
+
+
+def search_in_tiles(
+    probes: Side, members: Side, group: Sequence[str], search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run `search` on every non-empty tile of every group that both sides have."""
+
+    def pieces(side: Side, name: str) -> DataFrame:
+        return side.rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {side.tile_rows}) AS {name}s"))
+
+    grid = pieces(probes, "block").join(pieces(members, "shard"), list(group))
+    tile = [*group, "block", "shard"]
+
+    def placed(side: Side, own: str, other: str):
+        rows = side.rows.join(grid, list(group)).selectExpr(
+            *side.rows.columns,
+            f"pmod(xxhash64({side.identity}), {own}s) AS {own}",
+            f"explode(sequence(0, {other}s - 1)) AS {other}",
+        )
+        return rows.repartition(parallelism(rows), *tile).groupBy(*tile)
+
+    nothing = pa.table({})
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        return search(left, right) if len(left) and len(right) else nothing
+
+    return placed(probes, "block", "shard").cogroup(placed(members, "shard", "block")).applyInArrow(run, schema)

@@ -1,0 +1,50 @@
+"""Jobs that score generated programs against the reference programs of their questions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from callgauge.operators.codemetrics import bleu, pairs, structure
+from callgauge.session import materialize
+from callgauge.sources.readers import load_spread
+from callgauge.sources.writers import publishing, write_jsonl
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_spread(spark, data_dir, "api_responses"), load_spread(spark, data_dir, "api_questions")
+
+
+def _with_corpus_scores(scored: DataFrame, out_dir: str | None, label: str) -> DataFrame:
+    scored = materialize(scored)
+    with publishing(scored.sparkSession, out_dir, label) as folder:
+        write_jsonl(pairs.corpus_scores(scored), f"{folder}/corpus_scores.jsonl")
+    return scored
+
+
+def corpus_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each model's programs together by BLEU."""
+    return bleu.corpus_scores(*_inputs(spark, data_dir))
+
+
+def sentence_bleu_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every single program by BLEU under each of eight smoothing methods."""
+    return bleu.sentence_scores(*_inputs(spark, data_dir))
+
+
+def keyword_recall_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each model's programs by n-gram recall, weighting Python's keywords above other tokens."""
+    return bleu.keyword_recall(*_inputs(spark, data_dir))
+
+
+def syntax_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare each program's syntax tree with the references' subtrees; write each model's `corpus_scores`."""
+    return _with_corpus_scores(structure.syntax_scores(*_inputs(spark, data_dir)), out_dir, "syntax-match")
+
+
+def dataflow_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare each program's data flow with the references'; write each model's `corpus_scores`."""
+    return _with_corpus_scores(structure.dataflow_scores(*_inputs(spark, data_dir)), out_dir, "dataflow-match")
+
+
+def strip_code_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove C-style comments and blank lines from every program."""
+    programs = load_spread(spark, data_dir, "api_responses").select("response_id", "code").distinct()
+    return programs.select("response_id", structure.without_comments("code").alias("clean_code"))

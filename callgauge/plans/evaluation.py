@@ -1,0 +1,101 @@
+"""Jobs that score stored replies and keep the scores between runs."""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.functions.categories import FORMAT_CATEGORY
+from callgauge.operators.scoring import boards, results, verdicts
+from callgauge.operators.testset.catalog import category_sizes, choose_models, resolve_categories
+from callgauge.plans.checks import scoring_inputs
+from callgauge.session import materialize, output_folder
+from callgauge.sources.readers import load, load_spread
+from callgauge.sources.result_store import read_writes
+from callgauge.sources.score_store import SCORE_KEY, ScoreStore
+
+_COUNTS = ("correct_count", "total_count", "accuracy")
+_SHOWN_IN_REFUSAL = 5
+
+
+def _refuse_unfinished(scores: DataFrame, cases: DataFrame) -> None:
+    unfinished = scores.join(category_sizes(cases), "category").where("total_count < entries")
+    if examples := unfinished.orderBy(*SCORE_KEY).take(_SHOWN_IN_REFUSAL):
+        shown = "; ".join(f"{row.model} has {row.total_count} of {row.entries} in {row.category}" for row in examples)
+        raise ValueError(f"strict evaluation needs finished categories: {shown}")
+
+
+def evaluate_into(
+    store: ScoreStore,
+    writes: DataFrame,
+    cases: DataFrame,
+    registry: DataFrame,
+    categories: Sequence[str] | None = None,
+    strict: bool = False,
+) -> None:
+    """Judge the writes, in all categories or the given ones, and record the outcome as a run of the store."""
+    judged = verdicts.judge(writes, cases, registry)
+    if categories is not None:
+        judged = judged.where(F.col("category").isin(*categories))
+    evidence = F.when(~F.col("valid"), F.struct("entry_id", "error_type", "result", "accepted"))
+    judged = materialize(judged.select(*SCORE_KEY, "config", "valid", evidence.alias("evidence")))
+
+    scores = verdicts.accuracies(judged, *SCORE_KEY)
+    if strict:
+        _refuse_unfinished(scores, cases)
+    by_format = boards.format_sensitivity(judged).withColumn("category", F.lit(FORMAT_CATEGORY))
+    store.record_run(
+        scores=scores.join(by_format, SCORE_KEY, "left"),
+        failures=judged.where("NOT valid").select(*SCORE_KEY, "evidence.*"),
+        set_aside=results.unmatched_results(writes, cases, registry),
+    )
+
+
+def evaluate_results(
+    spark: SparkSession,
+    data_dir: str,
+    score_dir: str | None = None,
+    result_dir: str | None = None,
+    models: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Score model replies against the accepted answers, and return the scores per model and category.
+
+    Replies come from the result store in `result_dir`, or else from the data folder's log. Scores and
+    failing entries go to the score store in `score_dir`, where they replace only those of the chosen
+    `models` and `categories` (or collections). Results of unknown models, retired categories and unknown
+    entries are set aside. Entries without a result do not count; `strict` refuses such unfinished categories.
+    """
+    cases = load_spread(spark, data_dir, "eval_cases")
+    registry = choose_models(load(spark, data_dir, "model_registry"), models)
+    chosen = None if categories is None else resolve_categories(cases, categories)
+    store = ScoreStore(spark, output_folder(spark, score_dir, "scores"))
+    evaluate_into(store, read_writes(spark, data_dir, result_dir, models, chosen), cases, registry, chosen, strict)
+    return store.scores().select(*SCORE_KEY, *_COUNTS)
+
+
+def merge_stored_scores(
+    spark: SparkSession,
+    data_dir: str,
+    score_dir: str | None = None,
+    frozen_at: str = "2025-03-08T00:00:00",
+    refreshed: Sequence[str] = ("live",),
+) -> DataFrame:
+    """Score everything as it stood at `frozen_at` (UTC), then bring only the `refreshed` categories up to date.
+
+    Returns the merged scores, each with the `run` that wrote it.
+    """
+    writes, cases, registry = scoring_inputs(spark, data_dir)
+    moment = datetime.fromisoformat(frozen_at)
+    earlier = writes.where(F.col("written_at") < moment.replace(tzinfo=moment.tzinfo or UTC))
+    store = ScoreStore(spark, output_folder(spark, score_dir, "scores"))
+    evaluate_into(store, earlier, cases, registry)
+    evaluate_into(store, writes, cases, registry, resolve_categories(cases, refreshed))
+    return store.scores().select(*SCORE_KEY, "run", *_COUNTS)
+
+
+def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why each model fails: the count and share of every error type per category."""
+    return verdicts.error_shares(verdicts.judge(*scoring_inputs(spark, data_dir)))

@@ -1,0 +1,26 @@
+"""Jobs over the log of agent executions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from callgauge.operators import monitoring
+from callgauge.session import output_folder
+from callgauge.sources.keyed_table import KeyedTable
+from callgauge.sources.readers import load
+
+
+def run_health(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Rank the agents by their failures, and give the success rate of the log's last `minutes`."""
+    return monitoring.agent_health(load(spark, data_dir, "agent_runs"), minutes)
+
+
+def undo_pairs(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Learn which call reverses each action, and which attempts failed.
+
+    The log is merged into the lookup table in `table_dir`, so later batches add to what is known. A run
+    that the table already holds is not counted again.
+    """
+    root = output_folder(spark, table_dir, "undo-pairs")
+    table = KeyedTable(spark, root, monitoring.UNDO_SCHEMA, monitoring.UNDO_KEY)
+    attempts = monitoring.undo_attempts(load(spark, data_dir, "agent_runs"))
+    table.upsert(monitoring.undo_pages(attempts, table.read_matching(attempts.select(*table.key).distinct())))
+    return monitoring.reversals(table.read())

@@ -1,0 +1,27 @@
+"""Reading documents from a folder tree."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.operators.ranking import ranked
+from callgauge.session import prepare, small_table
+from callgauge.sources.schemas import TABLES
+
+# File name endings and the document types that they stand for; the first that fits counts.
+DOCTYPES = {".api.json": "api", ".json": "json", ".txt": "txt"}
+
+
+def read_document_files(spark: SparkSession, root: str) -> DataFrame:
+    """One `source_docs` row per file below `root`, numbered in the order of the paths.
+
+    A file of another type has its extension as `doctype`, and one that is not UTF-8 has no `content`.
+    """
+    files = prepare(spark).read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    known = F.coalesce(*(F.when(F.lower("path").endswith(ending), doctype) for ending, doctype in DOCTYPES.items()))
+    documents = files.select(
+        "path",
+        F.coalesce(known, F.regexp_extract("path", r"\.([^./]*)$", 1)).alias("doctype"),
+        F.when(F.isnotnull(known), F.try_validate_utf8(F.col("content").cast("string"))).alias("content"),
+    )
+    numbered = documents.join(ranked(files.select("path"), doc_id=["path"]), "path")
+    return small_table(spark, [], TABLES["source_docs"]).unionByName(numbered, allowMissingColumns=True)

@@ -1,0 +1,53 @@
+"""A Parquet table that takes upserts by key without rewriting the rows that they leave alone."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from callgauge.operators.ranking import latest
+from callgauge.session import small_table
+from callgauge.sources import folders
+
+
+class KeyedTable:
+    """Each upsert is one version holding just its rows; reading takes every key from its newest version.
+
+    Once `merge_after` versions have piled up, the next one holds the whole table, so a read never opens
+    more than that many.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], merge_after: int = 20):
+        self.spark = spark
+        self.versions = folders.Versions(spark, root)
+        self.schema = schema
+        self.key = list(key)
+        self.merge_after = merge_after
+
+    def read(
+        self, before: int | None = None, keys: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows, or those current before a version. `keys` selects by key ahead of the merge."""
+        parts = self.versions.live_parts(before)
+        if not parts:
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, version bigint").parquet(*parts)
+        selected = keys(rows) if keys else rows
+        current = latest(selected, self.key, ["version"]) if len(parts) > 1 else selected
+        return current.select(*rows.columns[:-1])
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows that agree with some row of `wanted`, whose columns are part of the key."""
+        return self.read(before, lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add or replace `rows`, which hold each key once. Repeating a committed `version` does nothing."""
+        version = self.versions.next_number() if version is None else version
+        if version in self.versions.committed():
+            return
+        rows, part = rows.select(*StructType.fromDDL(self.schema).names), folders.CHANGES
+        if len(self.versions.live_parts(version)) >= self.merge_after:
+            rows, part = rows.unionByName(self.read(version).join(rows, self.key, "left_anti")), folders.WHOLE
+        with self.versions.commit(version) as folder:
+            rows.withColumn("version", F.lit(version).cast("bigint")).write.parquet(f"{folder}/{part}")

@@ -1,0 +1,44 @@
+"""The rating file: per category a header line, `agent: rating` lines with the best first, and an empty line."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.functions.json_values import NUMBER
+from callgauge.functions.text import captured
+from callgauge.operators.ranking import running_total
+
+HEADER = "ELO Ratings for %s category:"
+
+
+def _escaped(name: str) -> Column:
+    """A name with its line breaks percent-encoded. Any other name stays as it is, unless it looks encoded."""
+    return F.replace(F.regexp_replace(name, "%(?=0A|25)", "%25"), F.lit("\n"), F.lit("%0A"))
+
+
+def _unescaped(name: Column) -> Column:
+    return F.replace(F.replace(name, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
+def write_ratings(ratings: DataFrame, path: str) -> None:
+    """Write `category`, `agent` and `rating`. The part files, in the order of their names, are the file."""
+    entries = ratings.select(
+        "*", F.lit(1).alias("part"), F.concat_ws(": ", _escaped("agent"), F.col("rating").cast("string")).alias("line")
+    )
+    around = F.create_map(F.lit(0), F.format_string(HEADER, _escaped("category")), F.lit(2), F.lit(""))
+    frames = ratings.select("category").distinct().select("*", F.explode(around).alias("part", "line"))
+    lines = entries.unionByName(frames, allowMissingColumns=True).orderBy("category", "part", F.desc("rating"), "agent")
+    lines.select("line").write.text(path, lineSep="\n")
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Parse a rating file, giving each rated line the category of the header above it."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"),
+        _unescaped(captured("value", HEADER % "(.*)" + r"\s*")).alias("category"),
+        _unescaped(captured("value", rf"(.*): {NUMBER}\s*")).alias("agent"),
+        F.substring_index("value", ": ", -1).try_cast("double").alias("rating"),
+    )
+    sections = running_total(lines.selectExpr("*", "CAST(category IS NOT NULL AS int) AS opens"), "opens", ["place"])
+    headers = sections.where("opens = 1").select("so_far", "category")
+    rated = sections.where("agent IS NOT NULL").select("so_far", "agent", "rating")
+    return rated.join(headers, "so_far").select("category", "agent", "rating")

@@ -1,0 +1,77 @@
+"""Reading tables, at rest or as streams, from Parquet, JSON Lines, JSON or CSV with a declared schema."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from callgauge.session import prepare, small_table
+from callgauge.sources import folders
+from callgauge.sources.schemas import TABLES
+
+_FORMATS = {
+    ".parquet": ("parquet", {}),
+    ".jsonl": ("json", {"mode": "FAILFAST"}),
+    ".json": ("json", {"mode": "FAILFAST", "multiLine": "true"}),
+    ".csv": ("csv", {"mode": "FAILFAST", "multiLine": "true", "header": "true", "escape": '"', "enforceSchema": "false"}),
+}
+
+
+def _format_of(path: str) -> tuple[str, dict[str, str]]:
+    for extension, file_format in _FORMATS.items():
+        if path.rstrip("/").endswith(extension):
+            return file_format
+    raise ValueError(f"{path} must end in one of {', '.join(_FORMATS)}")
+
+
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table: a file or folder named TABLE.parquet, .jsonl, .json or .csv."""
+    for extension in _FORMATS:
+        path = f"{str(data_dir).rstrip('/')}/{table}{extension}"
+        if folders.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{data_dir} holds no table {table} ({', '.join(_FORMATS)})")
+
+
+def read_records(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Read a file, or a folder of files, in the format that its extension names."""
+    file_format, options = _format_of(path)
+    return prepare(spark).read.load(path, file_format, schema, **options)
+
+
+def read_tolerantly(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """The records of a file and, apart from them, each `line` of JSON Lines that does not fit the schema."""
+    if not path.rstrip("/").endswith(".jsonl"):
+        return read_records(spark, path, schema), small_table(spark, [], "line string")
+    parsed = F.from_json("value", f"{schema}, line string", {"columnNameOfCorruptRecord": "line"})
+    rows = prepare(spark).read.text(path).where("trim(value) <> ''").select(F.inline(F.array(parsed)))
+    return rows.where("line IS NULL").drop("line"), rows.where("line IS NOT NULL").select("line")
+
+
+def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one input table of a data folder."""
+    return read_records(spark, table_path(spark, data_dir, table), TABLES[table])
+
+
+def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table that costly per-row work follows, so that all cores take part.
+
+    A table with fewer file splits than there are cores is redistributed by its id. A larger one is not
+    shuffled.
+    """
+    rows = load(spark, data_dir, table)
+    cores = spark.sparkContext.defaultParallelism
+    key = rows.columns[0]
+    return rows.repartition(cores, key) if rows.select(key).rdd.getNumPartitions() < cores else rows
+
+
+def load_stream(
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the files of a table as they arrive."""
+    path = table_path(spark, data_dir, table)
+    file_format, options = _format_of(path)
+    reader = prepare(spark).readStream.schema(TABLES[table]).options(**options).format(file_format)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source takes a folder or a pattern, so a lone file is named by a pattern that only it fits.
+    return reader.load(f"{path[:-1]}[{path[-1]}]" if folders.is_file(spark, path) else path)

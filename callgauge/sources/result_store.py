@@ -1,0 +1,80 @@
+"""The store of model replies: JSON Lines files, laid out by model, folder and category.
+
+    STORE/v0000000001-.../changes/model_dir=M/folder=F/category=C/part-....json
+
+Each upsert commits one version with the writes that the store did not hold yet. Files never change
+afterwards, so results that a batch does not touch stay as they are, and a stop in mid-write loses nothing.
+The latest write of a model and entry is its result; earlier ones remain as its history.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.functions import categories as names
+from callgauge.session import prepare, small_table
+from callgauge.sources import folders
+from callgauge.sources.readers import load
+from callgauge.sources.schemas import TABLES
+from callgauge.sources.writers import write_jsonl
+
+LAYOUT = ("model_dir", "folder", "category")
+_SCHEMA = TABLES["model_results"] + "".join(f", {name} string" for name in LAYOUT)
+
+
+class ResultStore:
+    """Upserts and reads of one store folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = prepare(spark)
+        self.versions = folders.Versions(spark, root)
+
+    def writes(self, models: Sequence[str] | None = None, categories: Sequence[str] | None = None) -> DataFrame:
+        """Every stored write, once. Only the files of the chosen models and categories are opened."""
+        reader = self.spark.read.schema(_SCHEMA)
+        parts = [reader.json(part) for part in self.versions.live_parts()]
+        rows = reduce(DataFrame.unionByName, parts) if parts else small_table(self.spark, [], _SCHEMA)
+        if models is not None:
+            in_folder = F.col("model_dir").isin(*(names.model_folder(F.lit(model)) for model in models))
+            rows = rows.where(in_folder & F.col("model").isin(*models))
+        return rows if categories is None else rows.where(F.col("category").isin(*categories))
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge a batch of writes into the store. Batches may overlap, repeat and come in any order."""
+        fresh = batch.dropDuplicates(["write_id"]).join(self.writes(), "write_id", "left_anti")
+        category = names.category_of("entry_id")
+        place = dict(zip(LAYOUT, (names.model_folder("model"), names.folder_of(category), category)))
+        with self.versions.commit() as version:
+            write_jsonl(fresh.withColumns(place), f"{version}/{folders.CHANGES}", *LAYOUT)
+
+    def compact(self) -> None:
+        """Gather all versions into one, after which the older ones are no longer read."""
+        with self.versions.commit() as version:
+            write_jsonl(self.writes(), f"{version}/{folders.WHOLE}", *LAYOUT)
+
+    def results(self) -> DataFrame:
+        """The current result of every model and entry, with the number of `writes` that it has seen."""
+        current = F.max(F.struct("written_at", "write_id", "result")).alias("current")
+        merged = self.writes().groupBy("model", "entry_id", *LAYOUT).agg(current, F.count("*").alias("writes"))
+        return merged.select(
+            "model", "entry_id", *LAYOUT, "current.write_id", "current.written_at", "writes", "current.result"
+        )
+
+
+def read_writes(
+    spark: SparkSession,
+    data_dir: str,
+    result_dir: str | None = None,
+    models: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+) -> DataFrame:
+    """The writes of the chosen models, from the store in `result_dir` or else from the data folder's log.
+
+    `categories` only spares the store from opening other files; the log has no such column to filter on.
+    """
+    if result_dir is not None:
+        return ResultStore(spark, result_dir).writes(models, categories).drop(*LAYOUT)
+    log = load(spark, data_dir, "model_results")
+    return log if models is None else log.where(F.col("model").isin(*models))

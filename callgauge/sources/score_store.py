@@ -1,0 +1,49 @@
+"""The store of scores: one record per model and category, and the failing entries behind each.
+
+A run commits one version. It holds all score records, since those are few, but only the failing entries of
+the scores that the run replaced; `run` in a score record points to the version that has its failures.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.session import small_table
+from callgauge.sources import folders
+from callgauge.sources.writers import write_jsonl
+
+SCORE_KEY = ["model", "category"]
+_SCORES = """model string, category string, run int, correct_count bigint, total_count bigint, accuracy double,
+    variance double, std double, max_delta double,
+    configs array<struct<config: string, correct_count: bigint, total_count: bigint, accuracy: double>>"""
+_FAILURES = """model string, category string, run int, entry_id string, error_type string, result string,
+    accepted string"""
+
+
+class ScoreStore:
+    """Upserts and reads of one score folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.versions = folders.Versions(spark, root)
+
+    def _read(self, schema: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).json(paths) if paths else small_table(self.spark, [], schema)
+
+    def scores(self) -> DataFrame:
+        """The current score of every model and category, with the number of the `run` that wrote it."""
+        newest = self.versions.latest()
+        return self._read(_SCORES, [f"{newest}/scores.jsonl"] if newest else [])
+
+    def failures(self) -> DataFrame:
+        """The failing entries behind the current scores, with error type, raw reply and accepted answers."""
+        paths = [f"{version}/failures.jsonl" for version in self.versions.committed().values()]
+        return self._read(_FAILURES, paths).join(self.scores(), [*SCORE_KEY, "run"], "left_semi")
+
+    def record_run(self, scores: DataFrame, failures: DataFrame, set_aside: DataFrame) -> None:
+        """Replace the scores and failures of the models and categories in `scores`, and keep all others."""
+        run = self.versions.next_number()
+        kept = self.scores().join(scores, SCORE_KEY, "left_anti")
+        with self.versions.commit(run) as version:
+            write_jsonl(kept.unionByName(scores.withColumn("run", F.lit(run))), f"{version}/scores.jsonl")
+            write_jsonl(failures.withColumn("run", F.lit(run)), f"{version}/failures.jsonl")
+            write_jsonl(set_aside, f"{version}/set_aside.jsonl")

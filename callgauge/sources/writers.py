@@ -1,0 +1,53 @@
+"""Writing job outputs. Every writer refuses a path that already exists."""
+
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from callgauge.session import output_folder
+from callgauge.sources.folders import Versions
+from callgauge.sources.readers import read_records
+
+FILE_TYPES = ("jsonl", "parquet")
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def publishing(spark: SparkSession, out_dir: str | None, label: str) -> AbstractContextManager[str]:
+    """Open the next version of a job's output, which replaces the older one as a whole once complete."""
+    return Versions(spark, output_folder(spark, out_dir, label)).commit()
+
+
+def published(spark: SparkSession, out_dir: str) -> str:
+    """The folder that holds the current version of a job's output."""
+    if folder := Versions(spark, out_dir).latest():
+        return folder
+    raise FileNotFoundError(f"nothing has been published in {out_dir}")
+
+
+def write_jsonl(rows: DataFrame, path: str, *partition_by: str, order: Sequence[str] = ()) -> None:
+    """Write JSON Lines, in one subfolder per value of `partition_by`, and within each in `order`."""
+    if order:
+        rows = rows.orderBy(*partition_by, *order)
+    elif partition_by:
+        # Rebalancing gathers a subfolder's rows into few files, yet splits one that is too large for a task.
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.partitionBy(*partition_by).json(path, timestampFormat=_MICROSECONDS, ignoreNullFields=False)
+
+
+def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write standard CSV with a header. Sorted rows stay sorted, within and across the part files."""
+    writer = rows.write.partitionBy(*partition_by)
+    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def export(rows: DataFrame, path: str, file_type: str = "parquet") -> DataFrame:
+    """Write JSON Lines or Parquet, adding the extension only if it is missing, and read the rows back."""
+    if file_type not in FILE_TYPES:
+        raise ValueError(f"unknown file type {file_type!r}; choose from {', '.join(FILE_TYPES)}")
+    path = path if path.endswith(f".{file_type}") else f"{path}.{file_type}"
+    if file_type == "jsonl":
+        write_jsonl(rows, path)
+    else:
+        rows.write.parquet(path)
+    return read_records(rows.sparkSession, path, rows.schema)

@@ -1,0 +1,53 @@
+"""Category accuracy, kept current while model replies arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.operators.scoring import verdicts
+from callgauge.session import materialize, output_folder
+from callgauge.sources.keyed_table import KeyedTable
+from callgauge.sources.readers import load, load_spread, load_stream
+from callgauge.streaming.runner import run_stream
+
+_SCORE_KEY = ["model", "category"]
+_VERDICT_KEY = [*_SCORE_KEY, "entry_id"]
+_VERDICTS = """model string, category string, entry_id string,
+    verdict struct<written_at: timestamp, write_id: bigint, valid: boolean>"""
+_SCORES = "model string, category string, correct_count bigint, total_count bigint, accuracy double"
+
+
+def stream_category_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Judge replies as their files arrive, and update the `scores` table in `state_dir` after each batch.
+
+    A write replaces the verdict for its model and entry only if it is newer, so late and repeated rows do no
+    harm. Scores move by the difference between old and new verdicts; nothing is counted afresh.
+    """
+    state_dir = output_folder(spark, state_dir, "live-accuracy")
+    cases, registry = load_spread(spark, data_dir, "eval_cases"), load(spark, data_dir, "model_registry")
+    known = KeyedTable(spark, f"{state_dir}/verdicts", _VERDICTS, _VERDICT_KEY)
+    scores = KeyedTable(spark, f"{state_dir}/scores", _SCORES, _SCORE_KEY)
+
+    def apply_batch(writes: DataFrame, batch: int) -> None:
+        judged = verdicts.judge(writes, cases, registry)
+        arrived = materialize(judged.selectExpr(*_VERDICT_KEY, "struct(written_at, write_id, valid) AS verdict"))
+        earlier = known.read_matching(arrived.select(*_VERDICT_KEY), batch).withColumnRenamed("verdict", "earlier")
+        newer = arrived.join(earlier, _VERDICT_KEY, "left").where("earlier IS NULL OR verdict > earlier")
+        differences = newer.selectExpr(
+            *_SCORE_KEY,
+            "CAST(verdict.valid AS bigint) - CAST(earlier.valid IS TRUE AS bigint) AS correct_count",
+            "CAST(earlier IS NULL AS bigint) AS total_count",
+        )
+        counts = differences.unionByName(scores.read(batch).drop("accuracy")).groupBy(*_SCORE_KEY).agg(
+            F.expr("sum(correct_count) AS correct_count"), F.expr("sum(total_count) AS total_count")
+        )
+        known.upsert(newer, batch)
+        scores.upsert(verdicts.with_accuracy(counts), batch)
+
+    run_stream(load_stream(spark, data_dir, "model_results", files_per_batch), state_dir, apply_batch, every)
+    return scores.read()

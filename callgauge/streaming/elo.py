@@ -1,0 +1,67 @@
+"""Elo ratings per category, kept current while votes arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.operators.ratings.elo import sequential_elo
+from callgauge.operators.ratings.games import category_games
+from callgauge.session import materialize, output_folder
+from callgauge.sources.keyed_table import KeyedTable
+from callgauge.sources.readers import load_stream
+from callgauge.streaming.runner import run_stream
+
+_GAMES = "category string, time bigint, battle_id bigint, a string, b string, score double"
+_RATINGS = "category string, stage string, player string, rating double, battles bigint, horizon bigint"
+_POOL = ["category", "stage"]
+_MICROSECONDS_PER_HOUR = 3_600_000_000
+
+
+def _replay_spans(arrived: DataFrame, settled: DataFrame, lateness: int) -> DataFrame:
+    """Per category with new games: the time to `resume` from (null for the start), and the next `horizon`."""
+    reach = arrived.groupBy("category").agg(F.expr("min(time) AS earliest"), F.expr("max(time) AS newest"))
+    marks = settled.groupBy("category").agg(F.expr("max(horizon) AS settled_until"))
+    return reach.join(marks, "category", "left").selectExpr(
+        "category",
+        "if(earliest >= settled_until, settled_until, NULL) AS resume",
+        f"greatest(settled_until, newest - {lateness}) AS horizon",
+    )
+
+
+def stream_elo(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    usual_lateness_hours: float = 6.0,
+) -> DataFrame:
+    """Rate the agents of each category as votes arrive, publishing `ratings` in `state_dir` after each batch.
+
+    A late vote takes its proper place in the order. To that end, ratings are kept in two stages: live, and
+    settled at a horizon `usual_lateness_hours` behind the newest vote. A batch replays only the games since
+    that horizon. A vote that is later still is not dropped: its category is replayed from the start.
+    """
+    state_dir = output_folder(spark, state_dir, "live-elo")
+    history = KeyedTable(spark, f"{state_dir}/games", _GAMES, ["category", "time", "battle_id"])
+    ratings = KeyedTable(spark, f"{state_dir}/ratings", _RATINGS, [*_POOL, "player"])
+    in_both_stages = "explode(array('live', 'settled')) AS stage"
+
+    def apply_batch(battles: DataFrame, batch: int) -> None:
+        arrived = materialize(category_games(battles))
+        history.upsert(arrived, batch)
+        settled = ratings.read(batch).where("stage = 'settled'")
+        spans = materialize(_replay_spans(arrived, settled, round(usual_lateness_hours * _MICROSECONDS_PER_HOUR)))
+
+        def in_span(games: DataFrame) -> DataFrame:
+            return games.join(spans, "category").where("resume IS NULL OR time >= resume")
+
+        games = in_span(history.read(keys=in_span)).selectExpr("*", in_both_stages)
+        start = settled.join(spans.where("resume IS NOT NULL"), "category", "left_semi")
+        played = sequential_elo(
+            games.where("stage = 'live' OR time < horizon"), _POOL, start.selectExpr("* EXCEPT (stage)", in_both_stages)
+        )
+        ratings.upsert(played.join(spans, "category"), batch)
+
+    arriving = load_stream(spark, data_dir, "battles", files_per_batch)
+    run_stream(arriving.select("battle_id", "ts", "agent_a", "agent_b", "rating"), state_dir, apply_batch, every)
+    return ratings.read().where("stage = 'live'").selectExpr("category", "player AS agent", "rating", "battles")

@@ -1,0 +1,89 @@
+"""Live views of agent executions: success rates over a sliding window, and a feed of failures."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from callgauge.operators.monitoring import AGENT_NAME, FAILED
+from callgauge.session import materialize, output_folder, small_table
+from callgauge.sources.folders import Versions
+from callgauge.sources.keyed_table import KeyedTable
+from callgauge.sources.readers import load_stream, read_records
+from callgauge.streaming.runner import run_stream
+
+_TALLIES = "window_start timestamp, failing_agent string, runs bigint, failures bigint"
+_WINDOWS = """window_start timestamp, runs bigint, failures bigint, success_rate double, fail_rate double,
+    failing_agents bigint"""
+_FEED = "run_id bigint, feed_no int, ts timestamp, agent string, output string"
+
+
+def stream_success_rate(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    window: str = "30 minutes",
+    slide: str = "5 minutes",
+    max_lateness: str | None = None,
+) -> DataFrame:
+    """Give success and failure rates per sliding window, publishing `windows` in `state_dir` after each batch.
+
+    A run counts once, in its own windows, however late it is. A stream that never ends should set
+    `max_lateness`, such as "1 day", which lets Spark forget older run ids and windows.
+    """
+    state_dir = output_folder(spark, state_dir, "live-success-rate")
+    tallies = KeyedTable(spark, f"{state_dir}/tallies", _TALLIES, ["window_start", "failing_agent"])
+    windows = KeyedTable(spark, f"{state_dir}/windows", _WINDOWS, ["window_start"])
+
+    def apply_batch(changed: DataFrame, batch: int) -> None:
+        changed = materialize(changed)
+        tallies.upsert(changed, batch)
+        totals = tallies.read_matching(changed.select("window_start").distinct()).groupBy("window_start").agg(
+            F.expr("sum(runs) AS runs"),
+            F.expr("sum(failures) AS failures"),
+            F.expr("100D * sum(runs - failures) / sum(runs) AS success_rate"),
+            F.expr("100D * sum(failures) / sum(runs) AS fail_rate"),
+            F.expr("count(failing_agent) AS failing_agents"),
+        )
+        windows.upsert(totals, batch)
+
+    runs = load_stream(spark, data_dir, "agent_runs", files_per_batch)
+    runs = runs.selectExpr("run_id", "ts", f"{FAILED} AS failed", f"if({FAILED}, agent, NULL) AS failing_agent")
+    # Streams cannot count distinct values, so the failing agent is part of the key and counted afterwards.
+    running = (
+        (runs.withWatermark("ts", max_lateness) if max_lateness else runs)
+        .dropDuplicates(["run_id", "ts"])
+        .groupBy(F.window("ts", window, slide), "failing_agent")
+        .agg(F.expr("count(*) AS runs"), F.expr("count_if(failed) AS failures"))
+        .selectExpr("window.start AS window_start", "failing_agent", "runs", "failures")
+    )
+    run_stream(running, state_dir, apply_batch, every, "update")
+    return windows.read()
+
+
+def stream_error_feed(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    length: int = 50,
+) -> DataFrame:
+    """Keep the failed executions that arrived last, replacing the `feed` in `state_dir` after each batch."""
+    state_dir = output_folder(spark, state_dir, "live-errors")
+    feeds = Versions(spark, f"{state_dir}/feed")
+
+    def current() -> DataFrame:
+        folder = feeds.latest()
+        return read_records(spark, f"{folder}/feed.parquet", _FEED) if folder else small_table(spark, [], _FEED)
+
+    def apply_batch(failed: DataFrame, batch: int) -> None:
+        if batch not in feeds.committed():
+            newest = failed.unionByName(current().drop("feed_no")).distinct().orderBy(F.desc("run_id")).limit(length)
+            numbered = newest.withColumn("feed_no", F.row_number().over(Window.orderBy(F.desc("run_id"))))
+            with feeds.commit(batch) as folder:
+                numbered.write.parquet(f"{folder}/feed.parquet")
+
+    failures = load_stream(spark, data_dir, "agent_runs", files_per_batch).where(FAILED)
+    run_stream(failures.selectExpr("run_id", "ts", f"{AGENT_NAME} AS agent", "output"), state_dir, apply_batch, every)
+    return current()

@@ -1,0 +1,48 @@
+"""The contents of all memory stores, kept current while their operations arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from callgauge.operators.memory import replay
+from callgauge.operators.memory.replay import STORE
+from callgauge.session import materialize, output_folder
+from callgauge.sources.keyed_table import KeyedTable
+from callgauge.sources.readers import load_stream
+from callgauge.sources.schemas import TABLES
+from callgauge.streaming.runner import run_stream
+
+
+def stream_memory_state(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Apply memory operations as they arrive, publishing the `stores` in `state_dir` after each batch.
+
+    A store continues from its published contents. If an operation arrives behind ones already applied, it
+    may change which of those succeed, so that store alone is replayed from its history. Returns the entries
+    that are left.
+    """
+    state_dir = output_folder(spark, state_dir, "live-memory")
+    history = KeyedTable(spark, f"{state_dir}/operations", TABLES["memory_ops"], [*STORE, "op_id"])
+    stores = KeyedTable(spark, f"{state_dir}/stores", replay.SNAPSHOT_SCHEMA, STORE)
+
+    def apply_batch(ops: DataFrame, batch: int) -> None:
+        arrived = materialize(ops.dropDuplicates(["op_id"]))
+        touched = stores.read_matching(arrived.select(*STORE).distinct(), batch)
+        overtaken = (
+            arrived.join(touched.selectExpr(*STORE, "struct(time, op_id) AS reached"), STORE)
+            .where("struct(unix_micros(ts) AS time, op_id) < reached")
+            .select(*STORE)
+            .distinct()
+        )
+        replayed = replay.replay(
+            arrived.unionByName(history.read_matching(overtaken, batch)), touched.join(overtaken, STORE, "left_anti")
+        )
+        history.upsert(arrived, batch)
+        stores.upsert(replay.snapshots(replayed), batch)
+
+    arriving = replay.changes(load_stream(spark, data_dir, "memory_ops", files_per_batch))
+    run_stream(arriving, state_dir, apply_batch, every)
+    return stores.read().selectExpr(*STORE, "inline(entries)").drop("embedding")

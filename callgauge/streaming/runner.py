@@ -1,0 +1,33 @@
+"""Running a stream into tables that are versioned by batch.
+
+A batch reads those tables as they were before it, and writes under its own number. If Spark repeats the
+batch after a stop, it computes the same rows, and the writes that were already committed are skipped.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from callgauge.session import small_table
+
+
+def run_stream(
+    arriving: DataFrame,
+    state_dir: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> None:
+    """Feed `apply_batch` until the files at hand are used up or, with an interval in `every`, for good."""
+    # The stream's own session has adaptive execution off; a union takes the session of its left side.
+    in_main_session = small_table(arriving.sparkSession, [], arriving.schema)
+    writer = (
+        arriving.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .foreachBatch(lambda batch, number: apply_batch(in_main_session.union(batch), number))
+    )
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
