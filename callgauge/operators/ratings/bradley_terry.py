@@ -106,10 +106,10 @@ def _fit_distributed(outcomes: DataFrame, by: list[str], penalty: float) -> Data
     entry = f"struct(number - 1 AS position, if(place < size(winners), 1, -1) * {_LOG_BASE}D AS value)"
     design = appearances.join(players, [*by, "player"]).groupBy(*line_up).agg(F.expr(f"collect_list({entry}) AS row"))
     to_vector = F.udf(lambda row, sign: Vectors.sparse(width, [(at, sign * value) for at, value in row]), VectorUDT())
-    # The regression needs both labels, so each outcome also enters mirrored, as a loss.
+    # The regression needs both labels, so half of each outcome enters mirrored, as a loss.
     training = materialize(
         design.selectExpr("*", "explode(array(0, 1)) AS label").select(
-            to_vector("row", F.expr("2 * label - 1")).alias("features"), "label", "weight"
+            to_vector("row", F.expr("2 * label - 1")).alias("features"), "label", F.expr("weight / 2 AS weight")
         )
     )
     regression = LogisticRegression(
