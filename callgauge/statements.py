@@ -1,0 +1,13 @@
+"""Plain SQL statements of what some jobs return, in DuckDB's dialect, over tables named like the inputs."""
+
+from importlib.resources import files
+
+
+def sql_statements() -> dict[str, str]:
+    """The statement of each job that has one, by the job's name. They lie in `sql` folders beside the jobs."""
+    return {
+        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
+        for package in ("callgauge.plans", "callgauge.streaming")
+        for path in sorted((files(package) / "sql").iterdir(), key=str)
+        if path.name.endswith(".sql")
+    }

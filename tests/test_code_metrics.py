@@ -1,0 +1,153 @@
+"""Program metrics against counters and loops, and against published values."""
+
+import math
+from collections import Counter
+from functools import reduce
+from operator import or_
+
+import numpy as np
+import pytest
+
+from callgauge.functions.text import PYTHON_KEYWORDS
+from callgauge.plans import code_metrics
+from tests.support import assert_same, grouped, newest_version, once, read_jsonl
+
+
+def pairs(data, field):
+    """Each response that has the field, its value, and the values of its question's references."""
+    refs = {q["question_id"]: [ref[field] for ref in q["refs"] or [] if ref and ref[field] is not None] for q in data["api_questions"]}
+    responses = once(data["api_responses"], "response_id")
+    return [(row, row[field], refs[row["question_id"]]) for row in responses if row[field] is not None and row["question_id"] in refs]
+
+
+def grams(code, n):
+    return Counter(zip(*(code.split()[start:] for start in range(n))))
+
+
+def lengths(code, refs):
+    own = len(code.split())
+    return own, min((len(ref.split()) for ref in refs), key=lambda length: (abs(length - own), length))
+
+
+def precision_counts(code, refs, orders):
+    matches = [(grams(code, n) & reduce(or_, (grams(ref, n) for ref in refs))).total() for n in range(1, orders + 1)]
+    return matches, [max(grams(code, n).total(), 1) for n in range(1, orders + 1)]
+
+
+def penalised_mean(ratios, own, reference):
+    return min(1, math.exp(1 - reference / own)) * math.prod(ratios) ** 0.25
+
+
+def per_model(data, count):
+    """Model, pairs, summed numerators and denominators, both lengths, and the score."""
+    for model, rows in grouped((pair for pair in pairs(data, "code") if pair[2]), lambda pair: pair[0]["model"]).items():
+        above, below = np.sum([count(code, refs) for _, code, refs in rows], axis=0).tolist()
+        sizes = np.sum([lengths(code, refs) for _, code, refs in rows], axis=0).tolist()
+        yield model, len(rows), above, below, *sizes, penalised_mean([(a or 0.1) / b for a, b in zip(above, below)], *sizes) if above[0] else 0.0
+
+
+def smoothed(method, m, d, length):
+    if (method in (4, 7) and length == 1) or (method == 6 and not m[2]):
+        return None
+    p = []
+    for n in range(4):
+        stand_in = {1: 0.1, 3: 0.5 ** m[: n + 1].count(0)}.get(method, n + 5 / math.log(length) if method in (4, 7) else 0)
+        p.append((m[n] + 1) / (d[n] + 1) if method == 2 else (m[n] or stand_in) / d[n])
+        if method == 6 and n > 1:
+            p[n] = (m[n] + 5 * p[n - 1] ** 2 / p[n - 2]) / (length - n + 5)
+    padded = [p[0] + 1, *p, m[4] / d[4]]
+    for n in range(1, 5) if method in (5, 7) else ():
+        padded[n] = sum(padded[n - 1 : n + 2]) / 3
+    return padded[1:5]
+
+
+def test_corpus_bleu(spark, data):
+    assert_same(code_metrics.corpus_bleu(spark, data.path), per_model(data, lambda code, refs: precision_counts(code, refs, 4)))
+
+
+def test_sentence_bleu(spark, data):
+    expected = []
+    for row, code, refs in pairs(data, "code"):
+        for method in range(8) if refs else ():
+            m, d = precision_counts(code, refs, 5)
+            ratios = m[0] and smoothed(method, m, d, len(code.split()))
+            expected.append((row["response_id"], method, ratios and penalised_mean(ratios, *lengths(code, refs)) if m[0] else 0.0))
+    assert_same(code_metrics.sentence_bleu_smoothing(spark, data.path), expected)
+
+
+def test_precisions_of_the_example_in_the_bleu_paper(spark, make_data):
+    refs = [{"code": "the cat is on the mat"}, {"code": "there is a cat on the mat"}]
+    data = make_data(
+        api_questions=[{"question_id": 1, "hub": "h", "refs": refs}],
+        api_responses=[{"response_id": 1, "model": "m", "question_id": 1, "code": "the " * 7}],
+    )
+    found = code_metrics.corpus_bleu(spark, data.path).first()
+    assert (found.matches, found.totals) == ([2, 0, 0, 0], [7, 6, 5, 4])
+
+
+def test_keyword_recall(spark, data):
+    def mass(counts):
+        return sum(count * (0.2 if len(gram) == 1 and gram[0] not in PYTHON_KEYWORDS else 1) for gram, count in counts.items())
+
+    def recall_counts(code, refs):
+        found = [sum(mass(grams(ref, n) & grams(code, n)) for ref in refs) for n in range(1, 5)]
+        return found, [sum(max(mass(grams(ref, n)), 1) for ref in refs) for n in range(1, 5)]
+
+    expected = [(row[0], *np.divide(row[2], row[3]), row[-1]) for row in per_model(data, recall_counts)]
+    assert_same(code_metrics.keyword_recall_bleu(spark, data.path), expected)
+
+
+def subtrees(tree):
+    depths = np.cumsum([{"(": 1, ")": -1}.get(character, 0) for character in tree])
+    closings = {at: np.flatnonzero(depths[at:] < depths[at]) for at, character in enumerate(tree) if character == "("}
+    nodes = [(start, start + later[0] + 1) for start, later in closings.items() if len(later)]
+    return [tree[a:b] for a, b in nodes if "(" in tree[a + 1 : b] or not any(c < a and b < d for c, d in nodes)]
+
+
+def test_syntax_match(spark, data, out):
+    expected = []
+    for row, tree, refs in pairs(data, "tree"):
+        own, wanted = subtrees(tree), [subtree for ref in refs for subtree in subtrees(ref)]
+        matched = sum(subtree in own for subtree in wanted)
+        expected.append((row["response_id"], row["model"], matched, len(wanted), matched / (len(wanted) or 1), -tree.count("ERROR")))
+    assert_same(code_metrics.syntax_match(spark, data.path, out), expected)
+    sums = {model: np.sum([row[2:4] for row in rows], axis=0).tolist() for model, rows in grouped(expected, lambda row: row[1]).items()}
+    assert_same(read_jsonl(newest_version(out) / "corpus_scores.jsonl"), [(model, a, b, a / (b or 1)) for model, (a, b) in sums.items()])
+
+
+def numbered_edges(flow):
+    numbers, edges = {}, Counter()
+    for edge in filter(None, flow):
+        names = [*(name for name in edge["parents"] or [] if name is not None), edge["name"] or ""]
+        edges[edge["relation"] or "", *(numbers.setdefault(name, len(numbers)) for name in names)] += 1
+    return edges
+
+
+def test_dataflow_match(spark, data):
+    expected = []
+    for row, flow, refs in pairs(data, "flow"):
+        matched = sum((numbered_edges(ref) & numbered_edges(flow)).total() for ref in refs)
+        total = sum(numbered_edges(ref).total() for ref in refs)
+        expected.append((row["response_id"], row["model"], matched, total, matched / (total or 1)))
+    assert_same(code_metrics.dataflow_match(spark, data.path), expected)
+
+
+def without_comments(code):
+    kept = ""
+    while code:
+        end = 1
+        while code[0] in "'\"" and end < len(code) and code[end] != code[0]:
+            end += 2 if code[end] == "\\" else 1
+        if code.startswith("//"):
+            kept, code = kept + " ", "".join(code.partition("\n")[1:])
+        elif code.startswith("/*") and "*/" in code[2:]:
+            kept, code = kept + " ", code[2:].partition("*/")[2]
+        else:
+            end = end + 1 if code[0] in "'\"" and end < len(code) else 1
+            kept, code = kept + code[:end], code[end:]
+    return "\n".join(line for line in kept.split("\n") if line.strip())
+
+
+def test_comments_are_stripped(spark, data):
+    expected = [(row["response_id"], row["code"] and without_comments(row["code"])) for row in once(data["api_responses"], "response_id")]
+    assert_same(code_metrics.strip_code_comments(spark, data.path), expected)
