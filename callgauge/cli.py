@@ -14,6 +14,7 @@ from callgauge.plans import (
     code_metrics,
     evaluation,
     finetune,
+    imports,
     inference,
     leaderboard,
     memory,
@@ -31,7 +32,7 @@ from callgauge.streaming import accuracy, elo, health
 from callgauge.streaming import memory as live_memory
 
 _MODULES = (
-    testset, inference, checks, evaluation, leaderboard, ratings, monitoring, memory, retrieval, code_metrics,
+    imports, testset, inference, checks, evaluation, leaderboard, ratings, monitoring, memory, retrieval, code_metrics,
     finetune, pages, tasks, refusal, clusters, accuracy, elo, health, live_memory,
 )
 

@@ -47,6 +47,11 @@ def is_true(condition: Column | str) -> Column:
     return F.equal_null(condition, F.lit(True))
 
 
+def one_of(value: Column, *words: str) -> Column:
+    """Like `isin` for a few plain words, but several times faster inside lambdas, which Spark interprets."""
+    return F.array_contains(F.expr(f"array({', '.join(map(repr, words))})"), value)
+
+
 def classify(value: Column, classes: Mapping[str, Iterable[str]], default: str | None = None) -> Column:
     """The name of the class that lists `value`, else `default`."""
     pairs = ", ".join(f"'{member}', '{name}'" for name, members in classes.items() for member in members)
@@ -57,12 +62,14 @@ def value_counts(items: Column | str) -> Column:
     """The distinct items of an array, sorted, as structs of `value` and `count`."""
 
     def runs(ordered: Column) -> Column:
-        def run(ends: Column) -> Column:
-            return F.transform(
-                ends, lambda end, n: record(value=F.get(ordered, end), count=end - F.coalesce(F.get(ends, n - 1), F.lit(-1)))
-            )
+        def counted(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                return record(value=F.get(ordered, end), count=end - F.coalesce(F.get(ends, number - 1), F.lit(-1)))
+
+            return F.transform(ends, run)
 
-        return let(F.array_compact(F.transform(ordered, lambda item, n: F.when(~F.equal_null(item, F.get(ordered, n + 1)), n))), run)
+        run_ends = F.transform(ordered, lambda item, n: F.when(~F.equal_null(item, F.get(ordered, n + 1)), n))
+        return let(F.array_compact(run_ends), counted)
 
     return let(F.sort_array(items), runs)
 
@@ -73,11 +80,19 @@ def as_set(texts: Column) -> Column:
     `array_intersect` of two such sets keeps each string as often as the side with fewer has it.
     """
 
-    def occurrences(counted: Column) -> Column:
+    def numbered(counted: Column) -> Column:
         numbers = F.sequence(F.lit(1), counted["count"])
         return F.transform(numbers, lambda number: F.concat_ws("\n", counted["value"], number.cast("string")))
 
-    return flat_map(value_counts(texts), occurrences)
+    def with_repeats(ordered: Column) -> Column:
+        repeats = F.filter(ordered, lambda text, n: text == F.get(ordered, n - 1))
+        return F.array_union(ordered, flat_map(value_counts(repeats), numbered))
+
+    def of(items: Column) -> Column:
+        all_differ = F.array_size(F.array_distinct(items)) == F.array_size(items)
+        return F.when(all_differ, items).otherwise(let(F.sort_array(items), with_repeats))
+
+    return let(texts, of)
 
 
 def constant(value: list | dict, data_type: str) -> Column:

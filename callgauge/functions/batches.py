@@ -1,0 +1,32 @@
+"""Applying a small Python helper to the values of Arrow batches."""
+
+from collections.abc import Callable
+from functools import cache
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+
+def python_values(column: pa.Array) -> list:
+    """Like `to_pylist`, but by way of NumPy where that is exact, which is many times faster."""
+    if column.null_count == len(column):
+        return [None] * len(column)
+    is_plain = pa.types.is_integer(column.type) or pa.types.is_floating(column.type) or pa.types.is_boolean(column.type)
+    if pa.types.is_string(column.type) or (is_plain and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
+def per_row(convert: Callable[..., Any], result_type: str, *columns: Column | str, repeats: bool = False) -> Column:
+    """`convert` of each row's values. With `repeats`, equal rows of a batch are converted only once."""
+    data_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(data_type)
+
+    def run(*arrays: pa.Array) -> pa.Array:
+        return pa.array(list(map(cache(convert) if repeats else convert, *map(python_values, arrays))), arrow_type)
+
+    return F.arrow_udf(run, data_type)(*columns)

@@ -1,33 +1,18 @@
 """Columns that turn raw replies into typed calls, batch by batch over Arrow."""
 
 import json
-from collections.abc import Callable
-from functools import cache
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
+from callgauge.functions.batches import per_row
 from callgauge.functions.call_syntax import loads, read_calls
 
 DECODED = """struct<status: string,
     calls: array<struct<name: string, args: array<struct<param: string, kind: string, value: string>>>>>"""
 
 _KINDS = {str: "string", int: "integer", float: "float", bool: "boolean", list: "list", dict: "dict"}
-
-
-def _per_distinct(convert: Callable[..., Any], result_type: str, *columns: Column | str) -> Column:
-    """Apply `convert` once per distinct combination of values in a batch; models often reply alike."""
-    data_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(data_type)
-
-    def run(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(map(cache(convert), *(array.to_pylist() for array in arrays))), arrow_type)
-
-    return F.arrow_udf(run, data_type)(*columns)
+_COMPACT_JSON = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), sort_keys=True)
 
 
 def _storable(text: str) -> str:
@@ -39,7 +24,7 @@ def _compact(value: Any) -> str:
     if isinstance(value, (list, dict)):
         # The round trip turns keys of other kinds into strings, so that they can be sorted.
         value = json.loads(json.dumps(value))
-    return _storable(json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True))
+    return _storable(_COMPACT_JSON.encode(value))
 
 
 def _decode(result: str | None, syntax: str | None, tagged: bool) -> tuple | None:
@@ -83,17 +68,17 @@ def _last_chat_step(result: str | None, syntax: str) -> int | None:
 
 def decode(result: Column | str, syntax: Column | str, tagged: Column | str) -> Column:
     """The `status` and typed `calls` of a reply; each value is compact JSON. Null where `syntax` is null."""
-    return _per_distinct(_decode, DECODED, result, syntax, tagged)
+    return per_row(_decode, DECODED, result, syntax, tagged, repeats=True)
 
 
 def render(result: Column | str, syntax: Column | str, tagged: Column | str) -> Column:
     """The calls of a reply as Python source, whatever syntax they came in."""
-    return _per_distinct(_render, "array<string>", result, syntax, tagged)
+    return per_row(_render, "array<string>", result, syntax, tagged, repeats=True)
 
 
 def last_chat_step(result: Column | str, syntax: Column | str) -> Column:
     """The position of the last step without a call in a conversation of one turn."""
-    return _per_distinct(_last_chat_step, "int", result, syntax)
+    return per_row(_last_chat_step, "int", result, syntax, repeats=True)
 
 
 def describe_json(text: Column | str) -> Column:
@@ -103,4 +88,4 @@ def describe_json(text: Column | str) -> Column:
         value = loads(raw)
         return _KINDS.get(type(value), "null"), _compact(value)
 
-    return _per_distinct(describe, "struct<kind: string, value: string>", text)
+    return per_row(describe, "struct<kind: string, value: string>", text, repeats=True)

@@ -32,14 +32,14 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def distances(left: np.ndarray, right: np.ndarray, order: float) -> np.ndarray:
     """Minkowski distances of the given order, which may be infinite."""
-    combined = np.zeros((len(left), len(right)))
-    for ours, theirs in zip(left.T, right.T):
-        gaps = np.abs(ours[:, None] - theirs)
+    combined, gaps = np.zeros((2, len(left), len(right)))
+    for ours, theirs in zip(left.T, np.ascontiguousarray(right.T)):
+        np.abs(np.subtract(ours[:, None], theirs, out=gaps), out=gaps)
         if np.isinf(order):
             np.maximum(combined, gaps, out=combined)
         else:
-            combined += gaps**order
-    return combined if np.isinf(order) else combined ** (1 / order)
+            combined += gaps if order == 1 else gaps**order
+    return combined if np.isinf(order) or order == 1 else combined ** (1 / order)
 
 
 def cluster_sums(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:

@@ -8,11 +8,11 @@ import json
 from functools import reduce
 from operator import getitem
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.arrays import record, settled
+from callgauge.functions.batches import per_row
 
 
 def edit(action: str, position: Column, path: Column, text: Column | None = None) -> Column:
@@ -54,9 +54,5 @@ def _edited(text: str | None, edits: list[dict] | None) -> str | None:
 
 def apply_edits(rows: DataFrame, column: str, edits: Column) -> DataFrame:
     """Apply an array of `edit`s to the JSON array in `column`. Without edits, the text stays untouched."""
-
-    def run(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        return pa.array(map(_edited, texts.to_pylist(), changes.to_pylist()), pa.string())
-
-    edited = F.arrow_udf(run, "string")(column, "_edits")
+    edited = per_row(_edited, "string", column, "_edits")
     return rows.withColumn("_edits", settled(edits)).withColumn(column, edited).drop("_edits")

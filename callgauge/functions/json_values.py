@@ -70,6 +70,11 @@ def string_in(text: Column | str, path: str = "") -> Column:
     return let(parse(text), lambda value: as_string(value, path))
 
 
+def member_text(text: Column | str, name: str) -> Column:
+    """The JSON text of one member of a JSON object, with its key order and the kinds of its numbers intact."""
+    return F.coalesce(quoted(string_in(text, f"['{name}']")), F.from_json(text, f"`{name}` string")[name])
+
+
 def kind(value: Column) -> Column:
     """The kind of a value. Whole numbers beyond 64 bits, which Spark keeps as decimals, are integers."""
     sql_type = F.regexp_replace(F.schema_of_variant(value), r"^DECIMAL\((19|[23]\d),0\)", "BIGINT")

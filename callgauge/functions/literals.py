@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callgauge.functions.arrays import let
+from callgauge.functions.arrays import let, one_of
 from callgauge.functions.json_values import quoted
 from callgauge.functions.text import captured, find_all, fits, strip
 
@@ -44,7 +44,7 @@ def _scalar(text: Column, tag: Column, forms: dict[str, str]) -> Column:
     """A number or boolean that has the form of its tag, else null."""
     tagged_forms = "|".join(f"{name}:(?:{form})" for name, form in forms.items())
     number = F.regexp_replace(text, r"[lLfFn]$|^-(?=0+[lLn]?$)|(?<![\d.eE+])0+(?=\d)", "")
-    is_float = tag.isin("float", "double") | text.rlike(r"\d[.eEfF]")
+    is_float = one_of(tag, "float", "double") | text.rlike(r"\d[.eEfF]")
     value = F.when(is_float, text.try_cast("double").cast("string")).otherwise(number)
     return F.when(fits(F.concat_ws(":", tag, text), tagged_forms), F.replace(value, F.lit("Infinity"), F.lit("1e999")))
 
@@ -92,12 +92,12 @@ def java_literal(text: Column, tag: Column, item_tag: Column) -> Column:
     """The JSON text of a Java literal: numbers, booleans, arrays, ArrayList and HashMap."""
 
     def item(raw: Column) -> Column:
-        in_quotes = (tag == "ArrayList") & item_tag.isin("String", "char")
+        in_quotes = (tag == "ArrayList") & one_of(item_tag, "String", "char")
         as_text = F.when(in_quotes, F.substr(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
         return F.coalesce(_scalar(raw, item_tag, _JAVA_SCALARS), quoted(as_text))
 
     typed = (
-        F.when(tag.isin("Array", "ArrayList"), _list(_java_items(text, tag), item))
+        F.when(one_of(tag, "Array", "ArrayList"), _list(_java_items(text, tag), item))
         .when(tag == "HashMap", _java_map(text))
         .otherwise(_scalar(text, tag, _JAVA_SCALARS))
     )
@@ -109,7 +109,7 @@ def _unquoted(text: Column) -> Column:
 
 
 def _js_scalar(text: Column, tag: Column) -> Column:
-    as_text = F.when(tag.isin("String", "untyped"), _unquoted(text)).otherwise(text)
+    as_text = F.when(one_of(tag, "String", "untyped"), _unquoted(text)).otherwise(text)
     return F.coalesce(_scalar(text, tag, _JS_SCALARS), quoted(as_text))
 
 

@@ -1,0 +1,70 @@
+"""The nearest members for each probe within one tile of a search."""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+from callgauge.functions.geometry import squared_distances
+from callgauge.functions.numbers import TIE_DECIMALS
+
+# The Minkowski order behind each metric. Cosine distance is half the squared distance of unit vectors.
+METRICS = {"manhattan": 1, "euclidean": 2, "cubic": 3, "cosine": 2}
+
+# Bounds are widened by this much, which covers both rounding errors and the width of a tie.
+SLACK = 1e-4
+
+_PROBES_AT_ONCE = 64
+_FEW_LEVELS = 16
+
+
+def minkowski(distance: np.ndarray, metric: str) -> np.ndarray:
+    """A metric's distances as Minkowski distances, for which the triangle inequality holds."""
+    return np.sqrt(2 * distance) if metric == "cosine" else distance
+
+
+def _power_sums(members: np.ndarray, order: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A fast estimate of sum(|probe - member|^order), with one row per member and one column per probe.
+
+    Gaps are taken once per distinct value of a column. For columns with few values, such as flags and
+    counts, one matrix product then adds them up.
+    """
+    if order == 2:
+        return lambda probes: squared_distances(members, probes)
+    values, codes = zip(*(np.unique(column, return_inverse=True) for column in members.T))
+    sizes = np.array([len(distinct) for distinct in values])
+    levels, owner = np.concatenate(values), np.repeat(np.arange(len(sizes)), sizes)
+    constant, few = sizes[owner] == 1, (sizes[owner] > 1) & (sizes[owner] <= _FEW_LEVELS)
+    indicators = (members[:, owner[few]] == levels[few]).astype(np.float32)
+    lookups = [codes[column] + sizes[:column].sum() for column in np.flatnonzero(sizes > _FEW_LEVELS)]
+
+    def estimate(probes: np.ndarray) -> np.ndarray:
+        gaps = np.abs(probes.T[owner] - levels[:, None]).astype(np.float32)
+        powers = math.prod([gaps] * order)
+        sums = indicators @ powers[few] + powers[constant].sum(axis=0)
+        for rows in lookups:
+            sums += powers.take(rows, axis=0)
+        return sums
+
+    return estimate
+
+
+def closest(probes: np.ndarray, reach: np.ndarray, members: np.ndarray, metric: str, count: int) -> list[np.ndarray]:
+    """Probe numbers, member numbers and distances of up to `count` nearest members within each probe's `reach`.
+
+    Estimates only draw up a shortlist; its distances are exact. Ties go to the earlier member.
+    """
+    order, found = METRICS[metric], []
+    estimate, limits = _power_sums(members, order), (minkowski(reach, metric) + SLACK) ** order
+    for start in range(0, len(probes), _PROBES_AT_ONCE):
+        block = slice(start, start + _PROBES_AT_ONCE)
+        rough, limit = estimate(probes[block]), limits[block]
+        if (crowded := (rough <= limit).sum(axis=0) > 2 * count).any():
+            limit[crowded] = np.partition(rough.T[crowded], count - 1, axis=1)[:, count - 1]
+        member, probe = np.nonzero(rough <= limit * (1 + SLACK) + SLACK**2)
+        sums = math.prod([np.abs(probes[probe + start] - members[member])] * order).sum(axis=1)
+        distance = sums / 2 if metric == "cosine" else sums ** (1 / order)
+        ordered = np.lexsort((member, distance.round(TIE_DECIMALS), probe))
+        kept = ordered[np.arange(len(ordered)) - np.searchsorted(probe[ordered], probe[ordered]) < count]
+        found.append((probe[kept] + start, member[kept], distance[kept]))
+    return [np.concatenate(part) for part in zip(*found)]

@@ -1,0 +1,83 @@
+"""K-means, flat and as a hierarchy of halvings."""
+
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+
+from callgauge.functions.geometry import cluster_sums, distances, seed_centres
+from callgauge.operators.clustering.points import MAX_PASSES, SETTLED, Clustering, Labeller, Points, first_nearest
+from callgauge.operators.passes import Summary
+
+STARTS = 20
+
+# Says, for sets of centres and a block of points, which points each set is to divide among its centres.
+Scope = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
+
+
+def _sums(centre_sets: list[np.ndarray], scope: Scope, block: np.ndarray, weights: np.ndarray) -> Summary:
+    """Per set and centre: the sums of its points' coordinates, of their squared distances, and of their weights."""
+    summary = []
+    for centres, in_scope in zip(centre_sets, scope(centre_sets, block).T):
+        gaps = distances(block, centres, 2)
+        measured = np.column_stack([block, gaps.min(axis=1) ** 2])
+        summary.append(cluster_sums(measured, weights * in_scope, first_nearest(gaps), len(centres)))
+    return summary
+
+
+def _refine(points: Points, centre_sets: list[np.ndarray], scope: Scope) -> list[Clustering]:
+    """Lloyd's iteration over all points. It stops short of a step that would leave a cluster empty."""
+    fits = []
+    for _ in range(MAX_PASSES if centre_sets else 0):
+        sums = points.add_up(partial(_sums, centre_sets, scope))
+        if not all(part[:, -1].all() for part in sums):
+            break
+        fits = [
+            Clustering(centres, part[:, -1].astype(int).tolist(), float(part[:, -2].sum()))
+            for centres, part in zip(centre_sets, sums)
+        ]
+        centre_sets = [part[:, :-2] / part[:, -1:] for part in sums]
+        gains = (fit.sizes @ ((means - fit.centres) ** 2).sum(axis=1) for fit, means in zip(fits, centre_sets))
+        if all(gain <= SETTLED * fit.cost + 1e-12 for gain, fit in zip(gains, fits)):
+            break
+    return fits
+
+
+def k_means(points: Points, counts: Sequence[int]) -> list[Clustering]:
+    """One clustering per number of clusters."""
+    seeds = [seed_centres(points.sample, points.weights, count, points.seed, STARTS)[1] for count in counts]
+    return _refine(points, seeds, lambda centre_sets, block: np.ones((len(block), len(centre_sets))))
+
+
+def _levels(parents: Sequence[int], pairs: Sequence[np.ndarray], block: np.ndarray) -> np.ndarray:
+    """Each point's cluster before the first split and after every split.
+
+    Split n moves the points of cluster `parents[n]` that are nearer to the second of `pairs[n]` to cluster n + 1.
+    """
+    levels = [np.zeros(len(block), int)]
+    for parent, pair in zip(parents, pairs):
+        leaves = (levels[-1] == parent) & (first_nearest(distances(block, pair, 2)) == 1)
+        levels.append(np.where(leaves, len(levels), levels[-1]))
+    return np.column_stack(levels)
+
+
+def _halving(members: np.ndarray, weights: np.ndarray, seed: int) -> tuple[float, np.ndarray]:
+    """How much halving a cluster lowers its sum of squares, and the two centres that do it."""
+    whole = weights @ ((members - np.average(members, 0, weights)) ** 2).sum(axis=1)
+    halved, pair = seed_centres(members, weights, 2, seed, STARTS // 2)
+    return whole - halved if len(pair) == 2 else -math.inf, pair
+
+
+def hierarchy(points: Points, splits: int) -> Labeller:
+    """Nested clusterings with 2, 3, ... clusters, each from halving the cluster whose halving gains most."""
+    parents, pairs, halvings = [], [], {}
+    for _ in range(splits):
+        labels = _levels(parents, pairs, points.sample)[:, -1]
+        for cluster in set(labels.tolist()) - set(halvings):
+            inside = labels == cluster
+            halvings[cluster] = _halving(points.sample[inside], points.weights[inside], points.seed)
+        parents.append(max(halvings, key=lambda cluster: halvings[cluster][0]))
+        pairs.append(halvings.pop(parents[-1])[1])
+    fits = _refine(points, pairs, lambda current, block: _levels(parents, current, block)[:, :-1] == parents)
+    return lambda block: _levels(parents, [fit.centres for fit in fits], block)[:, 1:]

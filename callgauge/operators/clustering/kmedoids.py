@@ -1,0 +1,75 @@
+"""K-medoids under any Minkowski metric.
+
+Trying every member as its cluster's medoid would compare all pairs. Instead the sample nominates the most
+central few, and a pass over all points measures what each of them would really cost.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+
+from callgauge.functions.geometry import distances, seed_centres
+from callgauge.operators.clustering.points import MAX_PASSES, SETTLED, Clustering, Points, first_nearest, nearest
+from callgauge.operators.passes import Summary
+
+_NOMINEES = 16
+_STARTS = 5
+
+
+def starting_medoids(points: Points, count: int) -> np.ndarray:
+    """The positions in the sample of the points nearest to the centres of k-means."""
+    centres = seed_centres(points.sample, points.weights, count, points.seed, _STARTS)[1]
+    gaps = distances(centres, points.sample, 2)
+    return np.sort(np.where(_membership(gaps), gaps, np.inf).argmin(axis=1))
+
+
+def _membership(gaps: np.ndarray) -> np.ndarray:
+    return first_nearest(gaps.T) == np.arange(len(gaps))[:, None]
+
+
+def _nominees(gaps: np.ndarray, weights: np.ndarray, medoids: np.ndarray) -> np.ndarray:
+    """One row per cluster: its medoid, then its sampled members that lie most centrally among the sample."""
+    inside = _membership(gaps[medoids])
+    costs = np.where(inside, (weights * inside) @ gaps, np.inf)
+    central = costs.argsort(axis=1, kind="stable")[:, :_NOMINEES]
+    return np.column_stack([medoids, np.where(np.take_along_axis(inside, central, 1), central, medoids[:, None])])
+
+
+def _settled_on_sample(gaps: np.ndarray, weights: np.ndarray, medoids: np.ndarray) -> np.ndarray:
+    seen = set()
+    while tuple(medoids) not in seen:
+        seen.add(tuple(medoids))
+        medoids = np.sort(_nominees(gaps, weights, medoids)[:, 1])
+    return medoids
+
+
+def _sizes_and_costs(line_ups: list[np.ndarray], order: float, block: np.ndarray, weights: np.ndarray) -> Summary:
+    """Per line-up of nominated points, one row per cluster: its size, then the cost of each nominee."""
+    summary = []
+    for line_up in line_ups:
+        labels, rows = nearest([line_up[:, 0]], order)(block)[:, 0], []
+        for cluster, nominated in enumerate(line_up):
+            inside = labels == cluster
+            rows.append([weights[inside].sum(), *distances(nominated, block[inside], order) @ weights[inside]])
+        summary.append(np.array(rows))
+    return summary
+
+
+def k_medoids(points: Points, starts: Sequence[np.ndarray], order: float) -> list[tuple[list[str], Clustering]]:
+    """From each set of `starting_medoids`: the sorted ids of the final medoids, and their clustering."""
+    gaps, results = distances(points.sample, points.sample, order), []
+    medoid_sets = [_settled_on_sample(gaps, points.weights, medoids) for medoids in starts]
+    for _ in range(MAX_PASSES if starts else 0):
+        line_ups = [_nominees(gaps, points.weights, medoids) for medoids in medoid_sets]
+        tables = points.add_up(partial(_sizes_and_costs, [points.sample[line_up] for line_up in line_ups], order))
+        results, medoid_sets, settled = [], [], True
+        for line_up, table in zip(line_ups, tables):
+            medoids, sizes, costs = line_up[:, 0], table[:, 0], table[:, 1:]
+            fit = Clustering(points.sample[medoids], sizes.astype(int).tolist(), float(costs[:, 0].sum()))
+            results.append(([points.ids[medoid] for medoid in medoids], fit))
+            medoid_sets.append(np.sort(line_up[np.arange(len(line_up)), costs.argmin(axis=1)]))
+            settled &= costs.min(axis=1).sum() >= (1 - SETTLED) * fit.cost
+        if settled:
+            break
+    return results

@@ -1,0 +1,89 @@
+"""The points to be clustered, and ways to label them."""
+
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callgauge.functions.geometry import as_matrix, as_vectors, distances
+from callgauge.operators.passes import Passes, Summary
+from callgauge.session import materialize, spread
+
+# The Minkowski order of each metric.
+METRICS = {"euclidean": 2, "manhattan": 1, "chebyshev": math.inf}
+
+# Refining stops once a pass would gain less than this share of the cost, or after this many passes.
+SETTLED, MAX_PASSES = 1e-3, 20
+
+SAMPLE_POINTS = 2048
+
+# Gives, for a block of points, one column of cluster numbers per clustering.
+Labeller = Callable[[np.ndarray], np.ndarray]
+
+
+class Clustering(NamedTuple):
+    """Centres, the number of points nearest to each, and the sum of their (squared) distances."""
+
+    centres: np.ndarray
+    sizes: list[int]
+    cost: float
+
+
+def first_nearest(gaps: np.ndarray) -> np.ndarray:
+    """For each row of distances, the position of the least. Those that differ only by rounding are tied."""
+    return (gaps <= gaps.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1)
+
+
+def nearest(centre_sets: Sequence[np.ndarray], order: float = 2) -> Labeller:
+    """Label each point by its nearest centre, the first on ties."""
+    return lambda block: np.column_stack([first_nearest(distances(block, centres, order)) for centres in centre_sets])
+
+
+def _priority_sample(distinct: DataFrame, seed: int) -> tuple[pa.Table, np.ndarray]:
+    """Sampled points by id, with weights that make sums over them unbiased (Duffield, Lund and Thorup, 2007).
+
+    Heavy and outlying points, which matter most to a clustering, are the likeliest to be drawn.
+    """
+    importance = "weight * (1 + aggregate(point, 0D, (sum, x) -> sum + x * x) / size(point)) AS importance"
+    chance = f"(pmod(xxhash64(id, {seed}), {2**52}) + 1) / {2**52}"
+    lottery = distinct.selectExpr("*", importance).selectExpr("*", f"importance / ({chance}) AS priority")
+    drawn = lottery.orderBy(F.desc("priority")).limit(SAMPLE_POINTS + 1).toArrow()
+    cut_off = drawn["priority"][-1].as_py() if len(drawn) > SAMPLE_POINTS else 0
+    sample = drawn.slice(0, SAMPLE_POINTS).sort_by("id")
+    return sample, sample["weight"].to_numpy() * np.maximum(1, cut_off / sample["importance"].to_numpy())
+
+
+class Points:
+    """The distinct points of a table on standardised `axes`, with a `sample` of them and its `weights` at hand."""
+
+    def __init__(self, rows: DataFrame, identity: str, axes: Sequence[str], seed: int):
+        self.seed, self._point = seed, F.array(*axes).alias("point")
+        distinct = rows.groupBy(*(F.expr(f"rint({axis} * 1e9)") for axis in axes)).agg(
+            *(F.min(axis).alias(axis) for axis in axes),
+            F.expr("double(count(*)) AS weight"),
+            F.min(identity).alias("id"),
+        )
+        distinct = materialize(spread(distinct.select(self._point, "weight", "id"), "id"))
+        self._passes = Passes(distinct.drop("id"))
+        sample, self.weights = _priority_sample(distinct, seed)
+        self.ids, self.sample = sample["id"].to_pylist(), as_matrix(sample["point"], len(axes))
+
+    def cluster_counts(self, most: int) -> range:
+        """The numbers of clusters from 2 to `most` that there are enough distinct points for."""
+        return range(2, min(most, len(self.sample)) + 1)
+
+    def add_up(self, summarize: Callable[[np.ndarray, np.ndarray], Summary]) -> Summary:
+        """One pass over all points: the sum of what `summarize` gives for each block and its weights."""
+        return self._passes.run(lambda batch: summarize(as_matrix(batch["point"]), batch["weight"].to_numpy()))
+
+    def labels(self, labeller: Labeller) -> Column:
+        """For a row of the table, its cluster in each clustering."""
+
+        def run(points: pa.Array) -> pa.Array:
+            return as_vectors(labeller(as_matrix(points)).astype(np.int32))
+
+        return F.arrow_udf(run, "array<int>")(self._point)

@@ -1,0 +1,58 @@
+"""The mean silhouette of clusterings, in time linear in the number of points.
+
+Each sampled point's silhouette is exact, from its distances to all points. Only the mean over points is
+estimated, to a standard error of about 0.005; it too is exact when the sample holds every distinct point.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from callgauge.functions.geometry import distances
+from callgauge.operators.clustering.points import Clustering, Labeller, Points, nearest
+from callgauge.operators.passes import Summary
+
+_POINTS_AT_ONCE = 32
+
+
+class Separation(NamedTuple):
+    """How well a clustering separates its points, and how many each cluster has."""
+
+    silhouette: float
+    sizes: list[int]
+
+
+def _separation(totals: np.ndarray, sizes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Separation:
+    """`totals` holds, per sampled point and cluster, the sum of its distances to the cluster's points."""
+    own = labels[:, None] == np.arange(len(sizes))
+    within = totals[own] / np.maximum(sizes[labels] - 1, 1)
+    between = np.where(own, np.inf, totals / sizes).min(axis=1)
+    values = np.where(sizes[labels] > 1, (between - within) / np.maximum(between, within), 0)
+    return Separation(float(np.average(values, weights=weights)), sizes.astype(int).tolist())
+
+
+def separations(points: Points, labeller: Labeller, counts: Sequence[int], order: float = 2) -> list[Separation]:
+    """Judge, in one pass, the clusterings that `labeller` gives; they have `counts` clusters."""
+    if not counts:
+        return []
+    sample, starts = points.sample, np.cumsum([0, *counts])
+
+    def summarize(block: np.ndarray, weights: np.ndarray) -> Summary:
+        membership = np.zeros((len(block), starts[-1]))
+        np.put_along_axis(membership, labeller(block) + starts[:-1], weights[:, None], axis=1)
+        pieces = (slice(at, at + _POINTS_AT_ONCE) for at in range(0, len(block), _POINTS_AT_ONCE))
+        totals = sum(distances(block[piece], sample, order).T @ membership[piece] for piece in pieces)
+        return [totals, membership.sum(axis=0)]
+
+    totals, sizes = points.add_up(summarize)
+    return [
+        _separation(totals[:, start:end], sizes[start:end], labels, points.weights)
+        for start, end, labels in zip(starts, starts[1:], labeller(sample).T)
+    ]
+
+
+def silhouettes(points: Points, fits: Sequence[Clustering], order: float = 2) -> list[float]:
+    """The mean silhouette of each clustering around centres."""
+    labeller = nearest([fit.centres for fit in fits], order)
+    return [found.silhouette for found in separations(points, labeller, [len(fit.centres) for fit in fits], order)]

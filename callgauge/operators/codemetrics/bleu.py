@@ -23,7 +23,9 @@ def _gram_sets(code: Column, longest: int) -> Column:
     def of_tokens(tokens: Column) -> Column:
         def add_longer(by_length: Column, length: Column) -> Column:
             following = F.slice(tokens, length, F.array_size(tokens))
-            grams = F.zip_with(F.get(by_length, length - 2), following, lambda gram, token: F.concat(gram, F.lit(" "), token))
+            grams = F.zip_with(
+                F.get(by_length, length - 2), following, lambda gram, token: F.concat(gram, F.lit(" "), token)
+            )
             return F.concat(by_length, F.array(F.array_compact(grams)))
 
         return F.transform(F.aggregate(F.sequence(F.lit(2), F.lit(longest)), F.array(tokens), add_longer), as_set)
@@ -35,13 +37,17 @@ def _pairs(responses: DataFrame, questions: DataFrame, longest: int, **counts: C
     """The responses that have a reference, with both lengths and the given counts over `own` and `refs`."""
     closest = "array_min(transform(refs, ref -> struct(abs(size(ref[0]) - size(own[0])), size(ref[0]) AS length)))"
     measured = record(candidate_length=F.expr("size(own[0])"), reference_length=F.expr(f"{closest}.length"), **counts)
-    pairs = paired(responses, questions.where("size(array_compact(refs.code)) > 0"), "code", lambda c: _gram_sets(c, longest))
+    pairs = paired(
+        responses, questions.where("size(array_compact(refs.code)) > 0"), "code", lambda c: _gram_sets(c, longest)
+    )
     return pairs.withColumn("measured", settled(measured)).select("response_id", "model", "measured.*")
 
 
 def _precision_counts(responses: DataFrame, questions: DataFrame, longest: int) -> DataFrame:
     """Per pair and length, the candidate's n-grams (`totals`) and those that a reference covers (`matches`)."""
-    matches = F.transform("own", lambda grams, n: shared_count(grams, F.flatten(F.transform("refs", lambda ref: ref[n]))))
+    matches = F.transform(
+        "own", lambda grams, n: shared_count(grams, F.flatten(F.transform("refs", lambda ref: ref[n])))
+    )
     totals = F.expr("transform(own, grams -> greatest(size(grams), 1))")
     return _pairs(responses, questions, longest, matches=matches, totals=totals)
 
@@ -124,6 +130,8 @@ def keyword_recall(responses: DataFrame, questions: DataFrame) -> DataFrame:
     def wanted(_: Column, n: Column) -> Column:
         return total(F.transform("refs", lambda ref: F.greatest(mass(ref[n], n), F.lit(1.0))))
 
-    pairs = _pairs(responses, questions, len(ORDERS), matches=F.transform("own", found), totals=F.transform("own", wanted))
+    pairs = _pairs(
+        responses, questions, len(ORDERS), matches=F.transform("own", found), totals=F.transform("own", wanted)
+    )
     recalls = (f"matches[{n - 1}] / totals[{n - 1}] AS recall_{n}" for n in ORDERS)
     return _per_model(pairs).selectExpr("model", *recalls, "bleu AS score")

@@ -5,10 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callgauge.operators.sizing import salted_join
+from callgauge.session import materialize
+
+_RESPONSES_PER_LANE = 1000
+
 
 def candidates(responses: DataFrame, field: str) -> DataFrame:
     """The responses that have `field` (code, tree or flow), once each."""
-    return responses.where(f"{field} IS NOT NULL").select("response_id", "model", "question_id", field).distinct()
+    present = responses.where(f"{field} IS NOT NULL")
+    return materialize(present.select("response_id", "model", "question_id", field).distinct())
+
+
+def with_questions(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """The responses to known questions, with their columns. A much-answered question is shared among tasks."""
+    return salted_join(responses, questions, "question_id", "response_id", _RESPONSES_PER_LANE)
 
 
 def paired(responses: DataFrame, questions: DataFrame, field: str, digest: Callable[[Column], Column]) -> DataFrame:
@@ -19,7 +30,7 @@ def paired(responses: DataFrame, questions: DataFrame, field: str, digest: Calla
     """
     digests = F.transform(F.array_compact(f"refs.{field}"), lambda reference: digest(reference))
     references = questions.select("question_id", F.coalesce(digests, F.array()).alias("refs"))
-    return candidates(responses, field).join(references, "question_id").withColumn("own", digest(F.col(field)))
+    return with_questions(candidates(responses, field), references).withColumn("own", digest(F.col(field)))
 
 
 def shared_count(own: Column, other: Column) -> Column:

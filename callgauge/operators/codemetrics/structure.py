@@ -3,14 +3,14 @@
 import hashlib
 import re
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgauge.functions.arrays import as_set, flat_map, let, or_empty, record, settled
+from callgauge.functions.arrays import as_set, flat_map, let, one_of, or_empty, record, settled
+from callgauge.functions.batches import per_row
 from callgauge.functions.numbers import total
 from callgauge.functions.text import DOUBLE_QUOTED, SINGLE_QUOTED, find_all, or_blank
-from callgauge.operators.codemetrics.pairs import candidates, paired, shared_count, with_score
+from callgauge.operators.codemetrics.pairs import candidates, paired, shared_count, with_questions, with_score
 
 
 def _subtree_digests(tree: str) -> list[bytes]:
@@ -32,18 +32,17 @@ def _subtree_digests(tree: str) -> list[bytes]:
 def _subtrees(trees: Column) -> Column:
     """The subtrees of an array of trees. Matching brackets takes a stack, which SQL expressions lack."""
 
-    def run(forests: pa.Array) -> pa.Array:
-        digests = [[d for tree in forest or () for d in _subtree_digests(tree or "")] for forest in forests.to_pylist()]
-        return pa.array(digests, pa.list_(pa.binary()))
+    def digests(forest: list[str | None] | None) -> list[bytes]:
+        return [digest for tree in forest or () for digest in _subtree_digests(tree or "")]
 
-    return F.arrow_udf(run, "array<binary>")(trees)
+    return per_row(digests, "array<binary>", trees)
 
 
 def syntax_scores(responses: DataFrame, questions: DataFrame) -> DataFrame:
     """How many of the references' subtrees each program has too, and minus its number of syntax errors."""
     references = questions.select("question_id", _subtrees(F.col("refs.tree")).alias("wanted"))
-    programs = candidates(responses, "tree").withColumn("own", _subtrees(F.array("tree")))
-    counts = programs.join(references, "question_id").selectExpr(
+    programs = with_questions(candidates(responses, "tree"), references)
+    counts = programs.withColumn("own", _subtrees(F.array("tree"))).selectExpr(
         "response_id",
         "model",
         "size(filter(wanted, subtree -> array_contains(own, subtree))) AS matched",
@@ -83,6 +82,8 @@ def dataflow_scores(responses: DataFrame, questions: DataFrame) -> DataFrame:
 def without_comments(code: Column | str) -> Column:
     """The code without C-style comments and blank lines. Comment marks within quotes are left alone."""
     pieces = find_all(code, rf"""(?s){DOUBLE_QUOTED}|{SINGLE_QUOTED}|//[^\n]*|/\*.*?\*/|[^'"/]+|.""")
-    blanked = F.transform(pieces, lambda piece: F.when(F.left(piece, F.lit(2)).isin("//", "/*"), " ").otherwise(piece))
+    blanked = F.transform(
+        pieces, lambda piece: F.when(one_of(F.left(piece, F.lit(2)), "//", "/*"), " ").otherwise(piece)
+    )
     lines = F.split(F.array_join(blanked, ""), "\n")
     return F.array_join(F.filter(lines, lambda line: line.rlike(r"(?U)\S")), "\n")

@@ -8,6 +8,7 @@ from callgauge.operators.finetune.contexts import SET_COLUMNS, Sampling
 from callgauge.sources.folders import Versions
 
 _PROGRESS = "chunk_index bigint, question_request string, rows int"
+_MOST_WAVES, _SMALLEST_WAVE = 8, 1_000_000
 
 
 class SetBuilder:
@@ -46,17 +47,22 @@ class SetBuilder:
         rows = contexts.training_rows(asked).select(*SET_COLUMNS, teacher_log.answer_request().alias("answer_request"))
         answered = F.filter(teacher_log.question_lines(), lambda line: F.isnotnull(line["outcome"]["cot_answer"]))
         progress = wave.select(
-            "chunk_index", teacher_log.question_request().alias("question_request"), F.array_size(answered).alias("rows")
+            "chunk_index",
+            teacher_log.question_request().alias("question_request"),
+            F.array_size(answered).alias("rows"),
         )
         with self.waves.commit() as folder:
             rows.write.parquet(f"{folder}/rows.parquet")
             progress.write.parquet(f"{folder}/progress.parquet")
 
-    def build(self, wave_chunks: int, enough_rows: int | None = None) -> DataFrame:
-        """Do the missing chunks, or only as many as it takes to have `enough_rows`, and return all saved rows."""
+    def build(self, wave_chunks: int | None = None, enough_rows: int | None = None) -> DataFrame:
+        """Do the missing chunks, or only as many as it takes to have `enough_rows`, and return all saved rows.
+
+        Every wave reads all chunks to fetch its distractors, so by default there are only a few waves.
+        """
+        largest = wave_chunks or max(_SMALLEST_WAVE, self.chunk_count // _MOST_WAVES + 1)
         done, rows = self.progress()
-        while not self.waves.committed() or done < self.chunk_count and (enough_rows is None or rows < enough_rows):
-            size = wave_chunks if enough_rows is None else min(wave_chunks, max(enough_rows - rows, done))
-            self.run_wave(done, size)
-            done, rows = (done + size, rows) if enough_rows is None else self.progress()
+        while not self.waves.committed() or (done < self.chunk_count and (enough_rows is None or rows < enough_rows)):
+            self.run_wave(done, largest if enough_rows is None else min(largest, max(enough_rows - rows, done)))
+            done, rows = self.progress()
         return self.spark.read.parquet(*self._saved("rows")).select(*SET_COLUMNS)

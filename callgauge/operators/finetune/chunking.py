@@ -21,7 +21,11 @@ def unusable_documents(docs: DataFrame) -> DataFrame:
     """The documents that give no chunk, each with a `reason`."""
     reason = """CASE WHEN doctype NOT IN ('txt', 'json', 'api') THEN 'unsupported_type'
         WHEN text IS NULL THEN 'unreadable' WHEN text = '' THEN 'empty' END AS reason"""
-    return docs.withColumn("text", settled(_text())).selectExpr("doc_id", "path", "doctype", reason).dropna(subset="reason")
+    return (
+        docs.withColumn("text", settled(_text()))
+        .selectExpr("doc_id", "path", "doctype", reason)
+        .dropna(subset="reason")
+    )
 
 
 def fixed_chunks(docs: DataFrame, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
@@ -29,7 +33,10 @@ def fixed_chunks(docs: DataFrame, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     if size < 1:
         raise ValueError("the chunk size must be positive")
     # One regex scan is linear, whereas every `substring` of a UTF-8 text would count from its start.
-    pieces = let(_text(), lambda text: F.when(F.col("doctype") == "api", F.array(text)).otherwise(find_all(text, f"(?s).{{1,{size}}}")))
+    pieces = let(
+        _text(),
+        lambda text: F.when(F.col("doctype") == "api", F.array(text)).otherwise(find_all(text, f"(?s).{{1,{size}}}")),
+    )
     chunks = F.transform(
         F.filter(pieces, lambda piece: piece != ""),
         lambda piece, number: record(chunk_no=number, chunk=piece, reply=F.get("replies", number)),
@@ -48,7 +55,9 @@ def semantic_chunks(docs: DataFrame, size: int = DEFAULT_CHUNK_SIZE) -> DataFram
     """Runs of sentences, cut at the widest gaps so as to give as many chunks as `fixed_chunks` would."""
     sentences = F.col("all_sentences")
     gaps = F.transform(sentences, lambda _, at: record(order=-F.round(_gap(at), TIE_DECIMALS) + 0.0, at=at))
-    widest = F.slice(F.sort_array(F.filter(gaps, lambda gap: gap["at"] > 0)), 1, F.expr(f"int(ceil(length(text) / {size})) - 1"))
+    widest = F.slice(
+        F.sort_array(F.filter(gaps, lambda gap: gap["at"] > 0)), 1, F.expr(f"int(ceil(length(text) / {size})) - 1")
+    )
 
     def chunk(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get("starts", number + 1), F.array_size(sentences))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.arrays import record
 from callgauge.operators.finetune import teacher_log
-from callgauge.operators.finetune.chunking import CHUNK_KEY
 from callgauge.operators.finetune.teacher_log import QUESTION_KEY
-from callgauge.operators.ranking import ranked
+from callgauge.operators.ranking import running_total
+from callgauge.session import spread
 
 SET_COLUMNS = [*QUESTION_KEY, "id", "type", "question", "oracle_context", "cot_answer", "context", "instruction"]
 _ODDS_SCALE = 1_000_000_000
@@ -49,19 +49,25 @@ class Sampling:
         drawn = F.aggregate(F.array_repeat(F.lit(0), distractors), own, add_distractor)
         if self.own_chunk_probability < 1 and chunk_count > 1:
             keeps_own = self._draw("own", F.lit(0), _ODDS_SCALE) < self.own_chunk_probability * _ODDS_SCALE
-            drawn = F.transform(drawn, lambda index, n: F.when((n > 0) | keeps_own, index).otherwise(other_than(own, "stand-in")))
+            drawn = F.transform(
+                drawn, lambda index, n: F.when((n > 0) | keeps_own, index).otherwise(other_than(own, "stand-in"))
+            )
         shuffled = F.transform(drawn, lambda index, n: record(order=self._draw("order", n, _ODDS_SCALE), index=index))
         return F.sort_array(shuffled)["index"]
 
 
 def numbered(chunks: DataFrame) -> DataFrame:
-    """Add `chunk_index`, which counts all chunks from 1 in document order."""
-    return ranked(chunks, chunk_index=CHUNK_KEY)
+    """Add `chunk_index`, which counts all chunks from 1 in document order. Only the counts are sorted, no text."""
+    offsets = running_total(chunks.groupBy("doc_id").count(), "count", ["doc_id"])
+    placed = spread(chunks, "doc_id").join(offsets, "doc_id", "left")
+    return placed.selectExpr(*chunks.columns, "so_far - count + chunk_no + 1 AS chunk_index")
 
 
 def context_slots(asked: DataFrame, chunks: DataFrame, chunk_count: int, sampling: Sampling) -> DataFrame:
     """One row per question and `slot` of its context, naming the chunk there and whether it `is_own`."""
-    slots = asked.select(*QUESTION_KEY, "chunk_index", F.posexplode(sampling.context_indexes(chunk_count)).alias("slot", "drawn"))
+    slots = asked.select(
+        *QUESTION_KEY, "chunk_index", F.posexplode(sampling.context_indexes(chunk_count)).alias("slot", "drawn")
+    )
     texts = chunks.selectExpr(
         "chunk_index AS drawn", "doc_id AS context_doc_id", "chunk_no AS context_chunk_no", "chunk AS context_text"
     )

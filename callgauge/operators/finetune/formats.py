@@ -45,12 +45,19 @@ class SetFormat:
 
     def _columns(self, has_answers: bool) -> dict[str, Column]:
         if self.name == "completion":
-            return {self.prompt_column: F.col("instruction"), self.completion_column: F.concat("cot_answer", F.lit(self.stop_token))}
+            return {
+                self.prompt_column: F.col("instruction"),
+                self.completion_column: F.concat("cot_answer", F.lit(self.stop_token)),
+            }
         if self.name == "chat":
             opening = {"system": F.lit(self.system_message)} if self.system_message else {}
             contents = {**opening, "user": "instruction", "assistant": "cot_answer"}
             return {"messages": F.array(*(record(role=F.lit(role), content=text) for role, text in contents.items()))}
-        gold = {"question": F.col("question"), "context": bare_context("instruction"), "gold_final_answer": final_answer("cot_answer")}
+        gold = {
+            "question": F.col("question"),
+            "context": bare_context("instruction"),
+            "gold_final_answer": final_answer("cot_answer"),
+        }
         return gold | ({"answer": F.col("answer"), "final_answer": final_answer("answer")} if has_answers else {})
 
     def apply(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

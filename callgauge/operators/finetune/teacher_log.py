@@ -43,7 +43,9 @@ def question_lines() -> Column:
     def question(line: Column, number: Column) -> Column:
         trimmed = F.regexp_extract(line, r"(?s)\p{L}.*\p{L}.?|\p{L}.*", 0)
         text = F.when(F.col("doctype") == "api", trimmed).otherwise(line)
-        return F.when(line.rlike(r"\p{L}"), record(line_no=number, question=text, outcome=F.get("reply.answers", number)))
+        return F.when(
+            line.rlike(r"\p{L}"), record(line_no=number, question=text, outcome=F.get("reply.answers", number))
+        )
 
     return F.array_compact(F.transform(F.split(or_blank("reply.questions"), "\n"), question))
 
@@ -53,6 +55,13 @@ def questions(chunks: DataFrame) -> DataFrame:
     return chunks.select("*", F.inline(question_lines())).drop("reply")
 
 
+def open_requests(chunks: DataFrame) -> DataFrame:
+    """The `request` for each chunk without logged questions (`line_no` null) and each question without an outcome."""
+    for_chunks = chunks.where("reply.questions IS NULL").select(*QUESTION_KEY[:2], question_request().alias("request"))
+    for_questions = questions(chunks).where("outcome IS NULL").select(*QUESTION_KEY, answer_request().alias("request"))
+    return for_questions.unionByName(for_chunks, allowMissingColumns=True)
+
+
 def tested_answers(asked: DataFrame) -> DataFrame:
     """Each question with the tested model's `answer` or `error`; its `status` is pending if neither is logged."""
     return asked.selectExpr(

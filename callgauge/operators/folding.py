@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callgauge.functions.batches import python_values
+from callgauge.session import spread
+
 _BATCH_ROWS = 10_000
 
 
@@ -32,15 +35,11 @@ def fold_in_order(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("record", names)
-        records = (
-            record._make(values)
-            for batch in batches
-            for values in zip(*(column.to_pylist() for column in batch.columns))
-        )
+        records = (row for batch in batches for row in map(record, *map(python_values, batch.columns)))
         results = (key + row for key, group in groupby(records, lambda r: r[:width]) for row in fold(group))
         while chunk := list(islice(results, _BATCH_ROWS)):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_output)]
             yield pa.record_batch(columns, schema=arrow_output)
 
-    grouped = rows.repartition(*by) if by else rows.repartition(1)
+    grouped = spread(rows, *by) if by else rows.repartition(1)
     return grouped.sortWithinPartitions(*by, *order).mapInArrow(run, output)

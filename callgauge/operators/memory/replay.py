@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from callgauge.functions.text import fits
 from callgauge.operators.folding import fold_in_order
 from callgauge.operators.ranking import latest, ranked, running_total
-from callgauge.operators.sizing import oversized_groups, task_rows
+from callgauge.operators.sizing import broadcast_if_small, oversized_groups, task_rows
 from callgauge.session import output_folder, small_table
 from callgauge.sources.writers import export
 
@@ -42,8 +42,10 @@ def _outcome(step, entry: str | None, entries: dict) -> str:
         checks = {"full": full, "too_long": too_long, "bad_key": not step.key_fits, "duplicate_key": entry in entries}
     elif step.op == "add":
         checks = {"too_long": too_long, "full": full}
+    elif step.op == "replace":
+        checks = {"not_found": entry not in entries, "too_long": too_long}
     else:
-        checks = {"not_found": step.op != "clear" and entry not in entries, "too_long": step.op == "replace" and too_long}
+        checks = {"not_found": step.op == "remove" and entry not in entries}
     return next((reason for reason, fails in checks.items() if fails), "ok")
 
 
@@ -122,8 +124,8 @@ def replay(ops: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     else:
         reached = snapshot.selectExpr(*STORE, "struct(time, op_id) AS reached")
         steps = steps.join(reached, STORE, "left").where("(struct(time, op_id) <= reached) IS NOT TRUE").drop("reached")
-    snapshot, busy_stores = snapshot.withColumn("epoch", F.lit(0)), oversized_groups(ops, STORE)
-    return _fold(steps, snapshot) if busy_stores.isEmpty() else _fold_in_legs(steps, snapshot, busy_stores)
+    snapshot, busy = snapshot.withColumn("epoch", F.lit(0)), oversized_groups(ops, STORE)
+    return _fold(steps, snapshot) if busy.isEmpty() else _fold_in_legs(steps, snapshot, broadcast_if_small(busy))
 
 
 def changes(ops: DataFrame, *also: str) -> DataFrame:

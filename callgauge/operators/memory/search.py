@@ -65,4 +65,6 @@ def search_vectors(ops: DataFrame, count: int) -> DataFrame:
     """The entries whose embeddings have the greatest inner product with that of each similarity search."""
     searches = _searches(ops, "vector").where(all_finite("embedding"))
     scores = F.transform("entries.embedding", lambda stored: F.when(all_finite(stored), dot(stored, "embedding")))
-    return _best(searches, scores, "slot", count).selectExpr("op_id", "rank", "CAST(entry AS int) AS slot", "text", "score")
+    return _best(searches, scores, "slot", count).selectExpr(
+        "op_id", "rank", "CAST(entry AS int) AS slot", "text", "score"
+    )

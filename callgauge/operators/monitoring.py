@@ -18,7 +18,9 @@ _RUN_IDS_PER_PAGE = 100_000
 def agent_health(runs: DataFrame, minutes: int) -> DataFrame:
     """Runs and failures per agent, in all and in the last `minutes` of the log, with the recent success rate."""
     recent = F.col("ts") > runs.agg(F.max("ts")).scalar() - F.expr(f"INTERVAL {minutes} MINUTES")
-    outcomes = runs.withColumn("recent", recent).selectExpr("run_id", f"{AGENT_NAME} AS agent", f"{FAILED} AS failed", "recent")
+    outcomes = runs.withColumn("recent", recent).selectExpr(
+        "run_id", f"{AGENT_NAME} AS agent", f"{FAILED} AS failed", "recent"
+    )
     counts = outcomes.distinct().groupBy("agent").agg(
         F.expr("count(*) AS runs"),
         F.expr("count_if(failed) AS failures"),

@@ -2,11 +2,11 @@
 
 from html import unescape
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callgauge.functions.arrays import is_true
+from callgauge.functions.batches import per_row
 from callgauge.functions.markdown import to_markdown
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -34,16 +34,9 @@ def plain_text(html: Column | str) -> Column:
     def joined(nodes: list[str] | None) -> str | None:
         return None if nodes is None else "\n".join(filter(None, (unescape(node).strip() for node in nodes)))
 
-    def run(pages: pa.Array) -> pa.Array:
-        return pa.array(map(joined, pages.to_pylist()), pa.string())
-
-    return F.arrow_udf(run, "string")(F.array_remove(F.split(html, f"(?is){_MARKUP}"), ""))
+    return per_row(joined, "string", F.array_remove(F.split(html, f"(?is){_MARKUP}"), ""))
 
 
 def markdown(html: Column | str) -> Column:
     """A page as Markdown."""
-
-    def run(pages: pa.Array) -> pa.Array:
-        return pa.array(map(to_markdown, pages.to_pylist()), pa.string())
-
-    return F.arrow_udf(run, "string")(html)
+    return per_row(to_markdown, "string", html)

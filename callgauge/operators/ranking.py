@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.operators.sizing import groups_fit_a_task
+from callgauge.operators.sizing import broadcast_if_small, groups_fit_a_task
 from callgauge.session import materialize, parallelism
 
 Order = Sequence[str | Column]
@@ -31,6 +31,11 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def hash_sample(rows: DataFrame, identity: str, size: int, seed: int) -> DataFrame:
+    """At most `size` rows, drawn uniformly and the same however the table is split."""
+    return rows.orderBy(F.xxhash64(identity, F.lit(seed)), identity).limit(size)
+
+
 def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order, weight: str) -> DataFrame:
     """Sort the rows into ranges, and tell each how much `weight` its group has `_before` that range."""
     ordered = rows.repartitionByRange(parallelism(rows), *by, *order).sortWithinPartitions(*by, *order)
@@ -45,7 +50,7 @@ def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order, weight: str) ->
         .withColumn("_before", F.sum("_held").over(group.orderBy("_range")) - F.col("_held"))
         .withColumn("_total", F.sum("_held").over(group))
     )
-    return ranges.join(offsets, [*by, "_range"])
+    return ranges.join(broadcast_if_small(offsets), [*by, "_range"])
 
 
 def ranked(rows: DataFrame, by: Sequence[str] = (), dtype: str = "bigint", **orders: Order) -> DataFrame:

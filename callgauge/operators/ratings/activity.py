@@ -25,7 +25,8 @@ def busiest_agent(battles: DataFrame) -> str | None:
 
 def meeting_matrix(battles: DataFrame, agents: int) -> DataFrame:
     """How often the busiest `agents` met each other, as a full square: in all battles, ties, and the rest."""
-    subsets = "array_compact(array('all', CASE contains(rating, 'Tie') WHEN true THEN 'ties' WHEN false THEN 'no_ties' END))"
+    by_outcome = "CASE contains(rating, 'Tie') WHEN true THEN 'ties' WHEN false THEN 'no_ties' END"
+    subsets = f"array_compact(array('all', {by_outcome}))"
     meetings = materialize(
         once_each(battles, "rating", "agent_a.name AS a", "agent_b.name AS b")
         .dropna(subset=["a", "b"])
@@ -49,7 +50,8 @@ def board(battles: DataFrame, ratings: DataFrame) -> DataFrame:
 
     The score is the fitted rating in that category if there is one, else the hand-set skill.
     """
-    sides = battles.selectExpr("ts", "battle_id", "posexplode(array(agent_b, agent_a)) AS (side, described)").selectExpr(
+    snapshots = battles.selectExpr("ts", "battle_id", "posexplode(array(agent_b, agent_a)) AS (side, described)")
+    sides = snapshots.selectExpr(
         "described.name AS agent", "ts", "battle_id", "side", "described.categories", "described.skill",
         "described.modification_needed IS NOT TRUE AS usable",
     )
@@ -67,7 +69,9 @@ def find_prompts(battles: DataFrame, text: str, agent: str | None) -> DataFrame:
     """The published prompts that mention `text`, and those on which `agent` battled, each list ranked twice."""
     involves = F.array_contains(F.array("agent_a.name", "agent_b.name"), F.lit(agent).cast("string"))
     searches = F.array_compact(F.array(F.when(mentions("prompt", text), "text"), F.when(involves, "agent")))
-    hits = battles.where("saved").select(F.explode(searches).alias("search_by"), "battle_id", "prompt", "likes", "dislikes")
+    hits = battles.where("saved").select(
+        F.explode(searches).alias("search_by"), "battle_id", "prompt", "likes", "dislikes"
+    )
     return ranked(
         hits.fillna(0, ["likes", "dislikes"]).distinct(),
         ["search_by"],

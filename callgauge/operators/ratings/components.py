@@ -39,7 +39,9 @@ def joint_ratings(battles: DataFrame) -> DataFrame:
         games.with_components(battles).groupBy("components", "tools_comparable", F.expr("score = 1 AS a_won")).count()
     )
     outcomes = (
-        line_ups.selectExpr("*", "filter(components, c -> c.a <> c.b AND (c.kind <> 'tool' OR tools_comparable)) AS rivals")
+        line_ups.selectExpr(
+            "*", "filter(components, c -> c.a <> c.b AND (c.kind <> 'tool' OR tools_comparable)) AS rivals"
+        )
         .where("size(rivals) > 0")
         .groupBy(
             F.expr("'all' AS pool"),

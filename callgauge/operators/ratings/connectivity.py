@@ -37,14 +37,19 @@ def _groups_in_tasks(wins: DataFrame, pool: str) -> DataFrame:
 
 
 def _spread_labels(players: DataFrame, edges: DataFrame, pool: str) -> DataFrame:
-    links = edges.selectExpr(pool, "stack(2, opponent, player, true, player, opponent, false) AS (player, heir, onward)")
+    links = edges.selectExpr(
+        pool, "stack(2, opponent, player, true, player, opponent, false) AS (player, heir, onward)"
+    )
     labels = players.selectExpr("*", "player AS ahead", "player AS behind", "true AS changed")
     while not labels.where("changed").isEmpty():
         offers = (
             labels.where("changed")
             .join(links, [pool, "player"])
             .groupBy(pool, F.col("heir").alias("player"))
-            .agg(F.expr("min(if(onward, ahead, NULL)) AS new_ahead"), F.expr("min(if(onward, NULL, behind)) AS new_behind"))
+            .agg(
+                F.expr("min(if(onward, ahead, NULL)) AS new_ahead"),
+                F.expr("min(if(onward, NULL, behind)) AS new_behind"),
+            )
         )
         labels = materialize(
             labels.join(offers, [pool, "player"], "left").selectExpr(
@@ -87,5 +92,5 @@ def describe_groups(wins: DataFrame, groups: DataFrame, pool: str) -> DataFrame:
         F.expr("CAST(count(DISTINCT opponent) AS int) AS group_size"), F.expr(f"NOT bool_or({conceded}) AS undefeated")
     )
     whole = groups.groupBy(pool).agg(F.expr("min(group_id) = max(group_id) AS connected"))
-    described = groups.join(beaten.withColumnRenamed("opponent_group", "group_id"), [pool, "group_id"]).join(whole, pool)
-    return described.select(pool, "player", "group_id", "group_size", "undefeated", "connected")
+    described = groups.join(beaten.withColumnRenamed("opponent_group", "group_id"), [pool, "group_id"])
+    return described.join(whole, pool).select(pool, "player", "group_id", "group_size", "undefeated", "connected")

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions import json_values as J
-from callgauge.functions.arrays import flat_map, let, record
+from callgauge.functions.arrays import flat_map, let, one_of, record
 from callgauge.functions.text import DOUBLE_QUOTED, SINGLE_QUOTED, captured, find_all, regex_literal, strip
-from callgauge.session import materialize
+from callgauge.operators.codemetrics.pairs import with_questions
+from callgauge.operators.sizing import broadcast_if_small
+from callgauge.session import materialize, spread
 
 CALL_MARKER = "api_call"
 PROVIDER_MARKER = "api_provider"
@@ -33,7 +35,7 @@ def _top_level_arguments(body: Column) -> Column:
     def read(state: Column, token: Column) -> Column:
         ends = (token == ",") & (state["depth"] == 0)
         return record(
-            depth=state["depth"] + token.isin("(", "[", "{").cast("int") - token.isin(")", "]", "}").cast("int"),
+            depth=state["depth"] + one_of(token, "(", "[", "{").cast("int") - one_of(token, ")", "]", "}").cast("int"),
             done=F.when(ends, F.array_append(state["done"], state["open"])).otherwise(state["done"]),
             open=F.when(ends, "").otherwise(F.concat(state["open"], token)),
         )
@@ -49,7 +51,7 @@ def _checked_text(argument: Column) -> Column:
     keyword, value = F.regexp_extract(argument, assignment, 1), F.regexp_replace(argument, assignment, "")
     hub = F.col("hub")
     text = (
-        F.when(hub == KEYWORD_HUB, F.when(keyword.isin(*IDENTIFYING_KEYWORDS), value))
+        F.when(hub == KEYWORD_HUB, F.when(one_of(keyword, *IDENTIFYING_KEYWORDS), value))
         .when((hub == VERBATIM_HUB) & (keyword != "model"), argument)
         .otherwise(value)
     )
@@ -64,7 +66,9 @@ def _pieces(text: Column, length: Column) -> Column:
 
 def _signatures(apis: DataFrame) -> DataFrame:
     """The distinct calls of the catalog, each with its first API. `head` is the plain tail of the name."""
-    fields = let(J.parse("record"), lambda v: record(call=J.as_string(v, ".api_call"), domain=J.as_string(v, ".domain")))
+    fields = let(
+        J.parse("record"), lambda v: record(call=J.as_string(v, ".api_call"), domain=J.as_string(v, ".domain"))
+    )
     checked = F.array_compact(F.transform(_top_level_arguments(captured("call", r"[^(]+\((.*)\)\s*")), _checked_text))
     return (
         apis.select("hub", "api_id", F.inline(F.array(fields)))
@@ -105,9 +109,11 @@ def match_calls(responses: DataFrame, questions: DataFrame, apis: DataFrame) ->
     The outcome is unparsed, hallucinated (no API matches), correct (the API has the question's domain) or
     wrong_domain.
     """
-    replies = responses.select("response_id", "model", "question_id", "text").distinct()
-    replies = replies.join(questions.select("question_id", "hub", "domain"), "question_id")
-    replies = materialize(replies.withColumn("candidate", _candidate()).drop("text"))
+    replies = with_questions(
+        responses.select("response_id", "model", "question_id", "text"),
+        questions.select("question_id", "hub", "domain"),
+    )
+    replies = materialize(spread(replies.withColumn("candidate", _candidate()).drop("text").distinct(), "response_id"))
     signatures = materialize(_signatures(apis))
     anchors = materialize(_anchors(signatures))
 
@@ -118,7 +124,7 @@ def match_calls(responses: DataFrame, questions: DataFrame, apis: DataFrame) ->
         replies.withColumn("head", F.explode(heads))
         .join(lengths, ["hub", "head"])
         .withColumn("anchor", F.explode(flat_map("lengths", lambda length: _pieces(F.col("candidate"), length))))
-        .join(anchors, ["hub", "head", "anchor"])
+        .join(broadcast_if_small(anchors), ["hub", "head", "anchor"])
         .select("response_id", "api_id")
         .join(signatures, "api_id")
         .join(replies.select("response_id", "candidate"), "response_id")

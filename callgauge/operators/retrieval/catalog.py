@@ -21,6 +21,7 @@ INSTRUCTIONS = (
     "<<<explanation>>>: the steps of the solution\n"
     "<<<code>>>: the program"
 )
+DOCUMENTS_HEADING = "\nHere are some reference docs:"
 
 
 def validate_records(apis: DataFrame) -> DataFrame:
@@ -48,27 +49,28 @@ def validate_records(apis: DataFrame) -> DataFrame:
     )
 
 
-def retrieval_prompts(questions: DataFrame, hits: DataFrame, apis: DataFrame) -> DataFrame:
-    """One `prompt` per question: its text, instructions for its hub, and the records retrieved for it."""
-    domains = apis.groupBy("hub").agg(F.sort_array(F.collect_set(J.string_in("record", ".domain"))).alias("domains"))
+def _with_documents(questions: DataFrame, hits: DataFrame | None, apis: DataFrame) -> DataFrame:
+    if hits is None:
+        return questions.selectExpr("*", "bigint(NULL) AS api_id", "'' AS docs_block")
     retrieved = (
         hits.join(apis.select("api_id", "record"), "api_id")
         .groupBy("question_id")
         .agg(F.expr("sort_array(collect_list(struct(rank, api_id, record))) AS docs"))
     )
     lines = F.expr(r"transform(docs, (doc, number) -> '\nAPI ' || number || ': ' || doc.record)")
+    return questions.join(retrieved, "question_id", "left").withColumns(
+        {"api_id": F.expr("docs[0].api_id"), "docs_block": F.concat_ws("", F.lit(DOCUMENTS_HEADING), lines)}
+    )
+
+
+def retrieval_prompts(questions: DataFrame, hits: DataFrame | None, apis: DataFrame) -> DataFrame:
+    """One `prompt` per question: its text, instructions for its hub, and any records retrieved for it."""
+    domains = apis.groupBy("hub").agg(F.sort_array(F.collect_set(J.string_in("record", ".domain"))).alias("domains"))
     instructions = F.format_string(INSTRUCTIONS, "hub", F.array_join("domains", ", "))
     return (
-        questions.where("text IS NOT NULL")
+        _with_documents(questions.select("question_id", "hub", "text").dropna(), hits, apis)
         .join(domains, "hub", "left")
-        .join(retrieved, "question_id", "left")
-        .withColumns(
-            {
-                "api_id": F.expr("docs[0].api_id"),
-                "domains": or_empty("domains"),
-                "docs_block": F.concat_ws("", F.lit("\nHere are some reference docs:"), lines),
-            }
-        )
+        .withColumn("domains", or_empty("domains"))
         .withColumn("prompt", F.concat("text", F.lit("\n"), instructions, "docs_block"))
         .select("question_id", "hub", "api_id", "domains", "docs_block", "prompt")
     )

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.arrays import value_counts
 from callgauge.functions.numbers import TIE_DECIMALS, best_first
-from callgauge.operators.neighbours import MAX_NEIGHBOURS
 from callgauge.operators.ranking import top_per_group
-from callgauge.operators.tiles import Side, search_in_tiles
+from callgauge.operators.tiles import Side, check_result_count, search_in_tiles, without_surplus_copies
 
 # The BM25 parameters, and the share of the mean idf that replaces a negative one.
 K1 = 1.5
@@ -23,7 +22,7 @@ B = 0.75
 IDF_FLOOR = 0.25
 
 POSTINGS_SCHEMA = "hub string, token string, api_id bigint, weight double"
-_TILE_QUESTIONS, _TILE_POSTINGS = 4096, 1_000_000
+_TILE_QUESTIONS, _TILE_POSTINGS = 65_536, 1_000_000
 
 
 def saturation(frequency: Column, relative_length: Column) -> Column:
@@ -43,13 +42,12 @@ def build_postings(apis: DataFrame) -> DataFrame:
         .selectExpr("hub", "token", "mean_length", "ln((records - count + 0.5D) / (count + 0.5D)) AS idf")
     )
     floors = tokens.groupBy("hub").agg(F.expr(f"{IDF_FLOOR}D * avg(idf) AS floor"))
-    # Copies tie, and ties go to the greater id, so the further copies of a record can never be retrieved.
-    reachable = top_per_group(records.drop("tokens"), ["hub", "record"], [F.desc("api_id")], MAX_NEIGHBOURS)
+    reachable = without_surplus_copies(records.drop("tokens"), ["hub", "record"], [F.desc("api_id")])
     occurrences = reachable.selectExpr("hub", "api_id", "split(record, ' ') AS tokens").select(
         "hub", "api_id", F.expr("size(tokens) AS length"), F.inline(value_counts("tokens")).alias("token", "frequency")
     )
     weight = F.expr("if(idf < 0, floor, idf)") * saturation(F.col("frequency"), F.expr("length / mean_length"))
-    weighted = occurrences.join(tokens.join(floors, "hub"), ["hub", "token"])
+    weighted = occurrences.join(tokens.join(floors, "hub"), ["hub", "token"], "left")
     return weighted.select("hub", "token", "api_id", weight.alias("weight"))
 
 
@@ -100,18 +98,23 @@ class _Shard:
 
 def search_postings(postings: DataFrame, questions: DataFrame, count: int) -> DataFrame:
     """The `count` best records of each question's hub: `question_id`, `rank`, `api_id` and `score`."""
-    if count > MAX_NEIGHBOURS:
-        raise ValueError(f"an index serves at most {MAX_NEIGHBOURS} records per question")
+    check_result_count(count)
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         shard = _Shard(stored)
         api_ids, scores = zip(*(shard.best(text, count) for text in asked["text"].to_pylist()))
         question_ids = np.repeat(asked["question_id"].to_numpy(), [len(found) for found in api_ids])
-        return pa.table({"question_id": question_ids, "api_id": np.concatenate(api_ids), "score": np.concatenate(scores)})
+        return pa.table(
+            {"question_id": question_ids, "api_id": np.concatenate(api_ids), "score": np.concatenate(scores)}
+        )
 
     asked = Side(questions.select("hub", "question_id", "text").dropna(), "question_id", _TILE_QUESTIONS)
     found = search_in_tiles(
-        asked, Side(postings, "api_id", _TILE_POSTINGS), ["hub"], search, "question_id bigint, api_id bigint, score double"
+        asked,
+        Side(postings, "api_id", _TILE_POSTINGS),
+        ["hub"],
+        search,
+        "question_id bigint, api_id bigint, score double",
     )
     best = top_per_group(found, ["question_id"], [best_first("score"), F.desc("api_id")], count)
     return best.select("question_id", "rank", "api_id", "score")

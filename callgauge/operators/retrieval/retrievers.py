@@ -51,7 +51,9 @@ def by_cosine(apis: DataFrame, questions: DataFrame, count: int, index_dir: str)
     return _as_hits(index.nearest(_unit_vectors(questions, "question_id"), count, ["cosine"]))
 
 
-def by_approximate_cosine(apis: DataFrame, questions: DataFrame, count: int, index_dir: str, seed: int = 42) -> DataFrame:
+def by_approximate_cosine(
+    apis: DataFrame, questions: DataFrame, count: int, index_dir: str, seed: int = 42
+) -> DataFrame:
     """At least 90% of what `by_cosine` finds, from comparing each question with a part of the catalog."""
     index = _vector_index(apis, f"{index_dir}/cells-{seed}", _APPROXIMATE_CELL_ROWS, seed)
     return _as_hits(index.near(_unit_vectors(questions, "question_id"), count, "cosine", TARGET_RECALL, seed))

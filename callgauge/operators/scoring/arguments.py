@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import json_values as J
 from callgauge.functions import literals
-from callgauge.functions.arrays import classify, is_true, let, or_empty, record
+from callgauge.functions.arrays import classify, is_true, let, one_of, or_empty, record
 from callgauge.functions.text import loosened
 
 # The type tags of Python, Java and JavaScript parameters, by the kind of value that they call for.
@@ -41,7 +41,7 @@ def _key(value: Column, loose: Column) -> Column:
 def _compared_items(value: Column, comparison: Column) -> Column:
     """The items of a value that is compared as a list, where "" counts as empty; else the value alone."""
     items = F.coalesce(J.as_list(value), F.when(J.is_blank(value), F.array()))
-    return F.when(comparison.isin("list", "dicts"), items).otherwise(F.array(value))
+    return F.when(one_of(comparison, "list", "dicts"), items).otherwise(F.array(value))
 
 
 def _item_keys(value: Column, comparison: Column) -> Column:
@@ -73,7 +73,7 @@ def expectation(spec: Column, options: Column) -> Column:
         return let(J.as_list(option), lambda items: F.when(F.isnull(items), "any").otherwise(_sample_kind(items)))
 
     def accepted(comparison: Column) -> Column:
-        as_dicts = comparison.isin("dict", "dicts")
+        as_dicts = one_of(comparison, "dict", "dicts")
         candidates = F.filter(options, lambda option: (comparison == "dicts") | ~J.is_blank(option))
         shapes = F.transform(candidates, lambda o: F.transform(_compared_items(o, comparison), _dict_shape))
         return record(
@@ -86,7 +86,7 @@ def expectation(spec: Column, options: Column) -> Column:
         kind = expected["kind"]
         variable = is_true(expected["sample_kind"] != kind)
         comparison = (
-            F.when(variable | ~kind.isin("string", "list", "dict"), "plain")
+            F.when(variable | ~one_of(kind, "string", "list", "dict"), "plain")
             .when((kind == "list") & (expected["item_kind"] == "dict"), "dicts")
             .otherwise(kind)
         )
@@ -95,6 +95,7 @@ def expectation(spec: Column, options: Column) -> Column:
             item_tag=item_tag,
             kinds=expected,
             variable=variable,
+            verbatim=F.when(~one_of(kind, "list", "dict"), F.transform(options, lambda option: F.to_json(option))),
             item_samples=F.when(kind == "list", F.transform(options, item_sample)),
             accepted=let(comparison, accepted),
         )
@@ -112,7 +113,7 @@ def _type_error(value: Column, kind: Column, expected: Column) -> Column:
         )
 
     other_kinds = F.array_remove(F.transform(J.as_list(value), J.kind), kinds["item_kind"])
-    return F.when(~is_true(kind.isin(kinds["kind"], kinds["sample_kind"])), "type_error:simple").when(
+    return F.when(~is_true((kind == kinds["kind"]) | (kind == kinds["sample_kind"])), "type_error:simple").when(
         (kind == "list") & (kinds["kind"] == "list") & ~let(other_kinds, items_fit), "type_error:nested"
     )
 
@@ -179,8 +180,12 @@ def argument_error(argument: Column, expected: Column, language: Column) -> Colu
 
     source = F.try_parse_json(argument["value"]).cast("string")
     as_json = F.when(is_python, argument["value"]).otherwise(let(source, literal))
+    # Most arguments are scalars that repeat an accepted value to the letter, and those need no parsing.
+    right_kind = argument["kind"] == expected["kinds"]["kind"]
+    verbatim = right_kind & F.array_contains(expected["verbatim"], argument["value"])
     return (
-        F.when(is_python | (argument["kind"] == "string"), let(F.try_parse_json(as_json), error))
+        F.when(is_python & verbatim, None)
+        .when(is_python | (argument["kind"] == "string"), let(F.try_parse_json(as_json), error))
         .when(language == "java", "type_error:java")
         .otherwise("type_error:js")
     )

@@ -139,12 +139,12 @@ def section_table(standings: DataFrame, board: str) -> DataFrame:
     return _in_rank_order(standings.where(F.col("board") == board), _model_heading(), *values)
 
 
-def format_sensitivity(verdicts: DataFrame) -> DataFrame:
+def format_sensitivity(tallies: DataFrame) -> DataFrame:
     """Per scored model, its scores by prompt format (`configs`) and how far their accuracies are apart.
 
     The statistics are in percentage points, and null for a model without format results.
     """
-    scores = accuracies(verdicts, "model", "config")
+    scores = accuracies(tallies, "model", "config")
     tested = F.isnotnull("config")
     points = F.when(tested, F.col("accuracy") * 100)
     score = F.when(tested, F.struct("config", "correct_count", "total_count", "accuracy"))
@@ -156,9 +156,9 @@ def format_sensitivity(verdicts: DataFrame) -> DataFrame:
     return spread.withColumn("std", F.sqrt("variance"))
 
 
-def format_standings(sensitivity: DataFrame, registry: DataFrame) -> DataFrame:
+def format_standings(sensitivity: DataFrame, models: DataFrame) -> DataFrame:
     """Rank the models by their sensitivity: the least steady first, and the untested last."""
-    named = sensitivity.join(registry.select("model", "display_name"), "model")
+    named = models.select("model", "display_name").join(sensitivity, "model", "left")
     return ranked(named, dtype="int", rank=[best_first("max_delta"), "model"])
 
 

@@ -10,6 +10,7 @@ from callgauge.functions.text import strip
 from callgauge.operators.ranking import latest
 from callgauge.operators.testset.entries import all_entries
 from callgauge.operators.testset.function_docs import PROPERTIES
+from callgauge.session import spread
 
 CALL_MARKER = "<<function>>"
 
@@ -19,25 +20,32 @@ def current_results(writes: DataFrame) -> DataFrame:
     return latest(writes, ["model", "entry_id"], ["written_at", "write_id"])
 
 
+def _scored_entries(cases: DataFrame) -> DataFrame:
+    return all_entries(cases).where(~categories.is_prerequisite("category"))
+
+
+def scored_models(writes: DataFrame, cases: DataFrame) -> DataFrame:
+    """The models that have replied to at least one scored entry."""
+    results = writes.select("model", "entry_id").distinct()
+    return results.join(_scored_entries(cases), "entry_id", "left_semi").select("model").distinct()
+
+
 def matched_results(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:
     """The current results of registered models for scored entries, with all columns of their case.
 
     `syntax` and `tagged` say how the model was asked to write its calls, and `language` what they are in.
     """
-    entries = all_entries(cases).where(~categories.is_prerequisite("category"))
-    entries = entries.withColumns(
+    registered = current_results(writes).join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
+    asked_for = F.coalesce(prompt_formats.setting("config", "ret_fmt"), F.lit("python"))
+    # By now an entry has at most one row per registered model, so no key of this join is hot. The entries
+    # are never broadcast: with their answer keys they are far larger than their files suggest.
+    return spread(registered, "entry_id").join(_scored_entries(cases).hint("merge"), "entry_id").withColumns(
         {
-            "syntax": F.coalesce(prompt_formats.setting("config", "ret_fmt"), F.lit("python")),
+            "syntax": F.when(F.col("is_fc_model"), "native").otherwise(asked_for),
             "tagged": is_true(prompt_formats.setting("config", "tool_call_tag")),
             "language": categories.dataset_language("dataset"),
         }
     )
-    return (
-        current_results(writes)
-        .join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
-        .join(entries, "entry_id")
-        .withColumn("syntax", F.when(F.col("is_fc_model"), "native").otherwise(F.col("syntax")))
-    )
 
 
 def unmatched_results(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:

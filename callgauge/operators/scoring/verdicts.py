@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import categories
 from callgauge.operators.scoring import agentic, multi_turn, results, single_turn
+from callgauge.session import materialize
 
 
 def judge(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:
@@ -30,15 +31,19 @@ def report(matched: DataFrame, outcome: Column) -> DataFrame:
     )
 
 
-def accuracies(verdicts: DataFrame, *by: str) -> DataFrame:
-    """`correct_count`, `total_count` and `accuracy` for each group of verdicts."""
-    counts = verdicts.groupBy(*by).agg(F.count_if("valid").alias("correct_count"), F.count("*").alias("total_count"))
-    return with_accuracy(counts)
+def tallies(verdicts: DataFrame) -> DataFrame:
+    """`correct_count` and `total_count` per model, category and prompt format, computed once for many uses."""
+    counts = (F.expr("count_if(valid) AS correct_count"), F.expr("count(*) AS total_count"))
+    return materialize(verdicts.groupBy("model", "category", "config").agg(*counts))
 
 
-def with_accuracy(counts: DataFrame) -> DataFrame:
-    """Add `accuracy`, the share of correct results."""
-    return counts.withColumn("accuracy", F.col("correct_count") / F.col("total_count"))
+def accuracies(counted: DataFrame, *by: str) -> DataFrame:
+    """Add up `tallies` by some of their keys, with `accuracy` as the share of correct results."""
+    return counted.groupBy(*by).agg(
+        F.expr("sum(correct_count) AS correct_count"),
+        F.expr("sum(total_count) AS total_count"),
+        F.expr("sum(correct_count) / sum(total_count) AS accuracy"),
+    )
 
 
 def error_shares(verdicts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The one limit on how many rows of a group may meet in a task.
+"""The limit on how many rows of a group may meet in a task, and joins that check their sizes.
 
 Sorting, fitting and replaying are cheapest when a whole group is at hand. Operators that do so count first,
 and switch to a method that splits the group when it is over the limit.
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callgauge.session import materialize, spread
+
 TASK_ROWS_SETTING = "spark.callgauge.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 100_000
 
@@ -26,3 +28,27 @@ def oversized_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def groups_fit_a_task(rows: DataFrame, by: Sequence[str] = ()) -> bool:
     """Whether every group is within the limit. This runs a counting job."""
     return oversized_groups(rows, by).isEmpty()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A table of narrow rows, marked for broadcast only if it is counted to be within the limit."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if groups_fit_a_task(rows) else rows
+
+
+def salted_join(many: DataFrame, one: DataFrame, key: str, identity: str, lane_rows: int) -> DataFrame:
+    """Join rows to the one row of their key, for costly per-row work that a hot key must not pile on one task.
+
+    A key with more than `lane_rows` rows is split into lanes by `identity`, and only its row is repeated.
+    `one` is never broadcast, as Spark would judge its size by the files and not by what was derived from them.
+    """
+    hot = broadcast_if_small(
+        many.groupBy(key).agg(F.expr(f"ceil(count(*) / {lane_rows}) AS _lanes")).where("_lanes > 1")
+    )
+
+    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+        return rows.join(hot, key, "left").selectExpr(*rows.columns, f"{lane} AS _lane")
+
+    left = spread(in_lanes(many, f"pmod(xxhash64({identity}), coalesce(_lanes, 1))"), key, "_lane")
+    right = in_lanes(one, "explode(sequence(0, coalesce(_lanes, 1) - 1))").hint("merge")
+    return left.join(right, [key, "_lane"]).drop("_lane")

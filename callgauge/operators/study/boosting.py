@@ -20,9 +20,9 @@ from callgauge.functions.arrays import constant
 from callgauge.functions.geometry import as_matrix, as_vectors
 from callgauge.functions.numbers import total
 from callgauge.operators.passes import Passes, Summary
-from callgauge.operators.ranking import ranked
+from callgauge.operators.ranking import hash_sample, ranked
 from callgauge.operators.study.profiling import LABEL
-from callgauge.operators.study.tuning import HELD_OUT, Tuning, confusions
+from callgauge.operators.study.tuning import HELD_OUT, Tuning, confusions, training_rows
 from callgauge.session import materialize, small_table
 
 LEARNING_RATES = (0.05, 0.1, 0.5)
@@ -45,7 +45,7 @@ class Stump(NamedTuple):
 
 def _thresholds(train: DataFrame, seed: int) -> np.ndarray:
     """Per feature, candidate thresholds between the values of a sample. The last, infinity, splits nothing."""
-    sample = train.orderBy(F.xxhash64("task_uid", F.lit(seed)), "task_uid").limit(_THRESHOLD_SAMPLE)
+    sample = hash_sample(train, "task_uid", _THRESHOLD_SAMPLE, seed)
     columns = as_matrix(sample.select("features").toArrow()["features"]).T
     thresholds = np.full((len(columns), _BINS), np.inf)
     for row, column in zip(thresholds, columns):
@@ -139,7 +139,9 @@ def _margins(models: Sequence[Sequence[Stump]]) -> Column:
         return F.when(F.get("features", stump["feature"]) > stump["threshold"], stump["vote"]).otherwise(-stump["vote"])
 
     stumps = [[stump._asdict() for stump in _merged(model)] for model in models]
-    return F.transform(constant(stumps, f"array<array<struct<{STUMP_SCHEMA}>>>"), lambda model: total(F.transform(model, vote)))
+    return F.transform(
+        constant(stumps, f"array<array<struct<{STUMP_SCHEMA}>>>"), lambda model: total(F.transform(model, vote))
+    )
 
 
 def predictions(models: Sequence[Sequence[Stump]]) -> Column:
@@ -149,7 +151,7 @@ def predictions(models: Sequence[Sequence[Stump]]) -> Column:
 
 def tune_boosting(matrix: DataFrame, seed: int) -> tuple[Tuning, list[Stump]]:
     """Try every learning rate and number of trees, and give the best model beside the tuning."""
-    longest = fit_boosted(matrix.where("split = 'train'"), LEARNING_RATES, max(TREE_COUNTS), seed)
+    longest = fit_boosted(training_rows(matrix), LEARNING_RATES, max(TREE_COUNTS), seed)
     models = [model[:trees] for model, trees in product(longest, TREE_COUNTS)]
     predicted = matrix.where(HELD_OUT).withColumn("predictions", predictions(models))
     tuning = Tuning.of(list(product(LEARNING_RATES, TREE_COUNTS)), "learning_rate double, rounds int", predicted)
@@ -162,10 +164,16 @@ def _permutation_drops(validation: DataFrame, model: list[Stump], used: list[int
     Votes add up by feature, so shuffling a feature only swaps that feature's part of the sum between tasks.
     """
     by_feature = [[stump for stump in model if stump.feature == feature] for feature in used]
-    tasks = validation.select("task_uid", LABEL, _margins([model])[0].alias("margin"), _margins(by_feature).alias("parts"))
+    tasks = validation.select(
+        "task_uid", LABEL, _margins([model])[0].alias("margin"), _margins(by_feature).alias("parts")
+    )
     orders = tasks.selectExpr("*", f"explode(sequence(0, {SHUFFLES})) AS shuffle")
     seated = ranked(orders, ["shuffle"], seat=[F.xxhash64("task_uid", "shuffle", F.lit(seed)), "task_uid"])
-    swapped = seated.where("shuffle = 0").drop("shuffle").join(seated.selectExpr("shuffle", "seat", "parts AS donated"), "seat")
+    swapped = (
+        seated.where("shuffle = 0")
+        .drop("shuffle")
+        .join(seated.selectExpr("shuffle", "seat", "parts AS donated"), "seat")
+    )
     guesses = "zip_with(parts, donated, (own, other) -> int(margin + (other - own) > 0))"
     counts = confusions(
         swapped.selectExpr(LABEL, f"concat(array_repeat(int(NULL), shuffle * {len(used)}), {guesses}) AS predictions"),
@@ -184,7 +192,9 @@ def importances(matrix: DataFrame, model: list[Stump], features: list[str], seed
     drops = dict(zip(weights, _permutation_drops(matrix.where("split = 'validation'"), model, list(weights), seed)))
     rows = ((name, weights[n] / (weights.total() or 1), drops.get(n, 0.0)) for n, name in enumerate(features))
     return ranked(
-        small_table(matrix.sparkSession, rows, "feature string, model_importance double, permutation_importance double"),
+        small_table(
+            matrix.sparkSession, rows, "feature string, model_importance double, permutation_importance double"
+        ),
         dtype="int",
         model_rank=[F.desc("model_importance"), "feature"],
         permutation_rank=[F.desc("permutation_importance"), "feature"],

@@ -2,14 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callgauge.functions import json_values as J
-from callgauge.functions.arrays import classify, flat_map, or_empty, settled
+from callgauge.functions.arrays import classify, flat_map, one_of, or_empty, settled
 from callgauge.functions.categories import has
 from callgauge.functions.numbers import ratio
 from callgauge.functions.text import find_all, words
 from callgauge.operators.testset.function_docs import PROPERTIES
 from callgauge.operators.testset.rewrites import JSON_SCHEMA_TYPES
+from callgauge.sources.schemas import TABLES
 
 STRUCTURED_TAGS = ("array", "tuple", "dict", "Array", "ArrayList", "HashMap")
 
@@ -75,7 +77,9 @@ def _with_structure(cases: DataFrame) -> DataFrame:
         "num_available_tools": size("docs"),
         "query_word_count": size(words("query")),
         "total_params": size("params"),
-        "structured_param_ratio": ratio(size(F.filter("tags", lambda tag: tag.isin(*STRUCTURED_TAGS))), size("params")),
+        "structured_param_ratio": ratio(
+            size(F.filter("tags", lambda tag: one_of(tag, *STRUCTURED_TAGS))), size("params")
+        ),
         "tool_description_total_length": F.length(F.array_join(_strings("docs", "description"), "")),
         "avg_param_description_length": F.expr("try_divide(length(array_join(described, '')), size(described))"),
         "query_unique_token_ratio": ratio(size(F.array_distinct("query_tokens")), size("query_tokens")),
@@ -99,20 +103,16 @@ def _aspects(tokens: str) -> Column:
     return F.array_compact(F.array(*found))
 
 
-def lexicon_features(cases: DataFrame) -> DataFrame:
-    """What the words of a case's query and tool names say about its topics, actions, risk and strictness.
-
-    Together with `structure_features`, these are all the columns of the study's task table.
-    """
+def _with_lexicon(cases: DataFrame, *kept: str) -> DataFrame:
     spaced_names = F.regexp_replace("tool_names", "(?<=[a-z])(?=[A-Z])", " ")
     quotations = find_all("query", r""""[^"]+"|(?<!\w)'[^']+'(?!\w)""")
     specific = F.filter("query_tokens", lambda token: token.rlike(r"\d") | (F.length(token) >= LONG_TOKEN))
     found = {
         "asked": _aspects("query_tokens"),
         "offered": _aspects("name_words"),
-        "actions": F.filter("name_words", lambda word: word.isin(*ACTIONS.split())),
-        "risky": F.filter("name_words", lambda word: word.isin(*RISKY_ACTIONS.split())),
-        "steps": F.filter("query_tokens", lambda word: word.isin(*SEQUENCE_WORDS.split())),
+        "actions": F.filter("name_words", lambda word: one_of(word, *ACTIONS.split())),
+        "risky": F.filter("name_words", lambda word: one_of(word, *RISKY_ACTIONS.split())),
+        "steps": F.filter("query_tokens", lambda word: one_of(word, *SEQUENCE_WORDS.split())),
         "specifics": F.concat(quotations, specific),
         "families": F.array_distinct(F.transform("tags", lambda tag: classify(tag, JSON_SCHEMA_TYPES, "string"))),
         "limited": F.array_size(F.filter("params", lambda param: F.isnotnull(J.at(param, ".enum")))),
@@ -120,7 +120,7 @@ def lexicon_features(cases: DataFrame) -> DataFrame:
     }
     effort = "num_available_tools + total_params / 4 + query_word_count / 25 + size(steps)"
     return _with_structure(cases).withColumn("name_words", _tokens(spaced_names)).withColumns(found).selectExpr(
-        "case_id",
+        *kept,
         f"CASE WHEN {effort} < 3 THEN 'low' WHEN {effort} < 7 THEN 'medium' ELSE 'high' END AS task_complexity",
         "coalesce(get(concat(array_intersect(asked, offered), asked, offered), 0), 'other') AS task_domain",
         "if(size(asked) = 0, 'none', array_join(asked, '|')) AS query_aspects",
@@ -139,3 +139,14 @@ def lexicon_features(cases: DataFrame) -> DataFrame:
         "size(families) AS param_type_diversity",
         "coalesce(try_divide(total_required_params + 2 * limited, total_params), 0) AS schema_rigidity_score",
     )
+
+
+def lexicon_features(cases: DataFrame) -> DataFrame:
+    """What the words of a case's query and tool names say about its topics, actions, risk and strictness."""
+    return _with_lexicon(cases, "case_id")
+
+
+def task_table(cases: DataFrame) -> DataFrame:
+    """The structure and lexicon features together, which are all the columns of `agent_tasks`."""
+    tasks = _with_lexicon(cases, *STRUCTURE_COLUMNS).withColumnRenamed("case_id", "task_uid")
+    return tasks.select(*StructType.fromDDL(TABLES["agent_tasks"]).names)

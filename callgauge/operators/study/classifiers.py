@@ -6,14 +6,15 @@ from itertools import product
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callgauge.functions.nearest import METRICS
 from callgauge.functions.numbers import TIE_DECIMALS
-from callgauge.operators.neighbours import METRICS, VectorIndex
+from callgauge.operators.neighbours import VectorIndex
 from callgauge.operators.study.profiling import LABEL
-from callgauge.operators.study.tuning import HELD_OUT, Tuning
-from callgauge.session import output_folder
+from callgauge.operators.study.tuning import HELD_OUT, Tuning, training_rows
+from callgauge.session import materialize, output_folder
 
 # The grids that are searched.
 NEIGHBOUR_COUNTS = (3, 7, 15)
@@ -28,6 +29,11 @@ _TREE_BINS = 64
 _TREES_AT_ONCE = 6
 
 
+def _nearest_first(metric: str) -> Column:
+    neighbour = f"struct(rank, round(distance, {TIE_DECIMALS}) AS distance, label)"
+    return F.expr(f"sort_array(collect_list({neighbour}) FILTER (WHERE metric = '{metric}')) AS {metric}")
+
+
 def _vote(count: int, metric: str, weights: str) -> str:
     """Whether the nearest tasks favour answering. By distance, neighbours at distance 0 outvote all others."""
     weight = "1" if weights == "uniform" else f"if({metric}[0].distance = 0, int(n.distance = 0), 1 / n.distance)"
@@ -43,24 +49,28 @@ def tune_neighbours(matrix: DataFrame) -> Tuning:
     points = matrix.selectExpr("'tasks' AS space", "task_uid AS id", "features AS vector", "split")
     folder = output_folder(matrix.sparkSession, None, "task-index")
     index = VectorIndex.build(points.where("split = 'train'").drop("split"), folder, _CELL_ROWS)
-    neighbour = f"struct(rank, round(distance, {TIE_DECIMALS}) AS distance, label)"
     neighbours = (
         index.nearest(points.where(HELD_OUT), max(NEIGHBOUR_COUNTS), NEIGHBOUR_METRICS)
         .join(matrix.selectExpr("task_uid AS neighbour", f"{LABEL} AS label"), "neighbour")
         .groupBy(F.expr("id AS task_uid"))
-        .agg(*(F.expr(f"sort_array(collect_list({neighbour}) FILTER (WHERE metric = '{m}')) AS {m}") for m in NEIGHBOUR_METRICS))
+        .agg(*map(_nearest_first, NEIGHBOUR_METRICS))
     )
     grid = list(product(NEIGHBOUR_COUNTS, NEIGHBOUR_METRICS, NEIGHBOUR_WEIGHTS))
     votes = F.expr(f"array({', '.join(_vote(*setting) for setting in grid)})")
     predicted = matrix.where(HELD_OUT).join(neighbours, "task_uid", "left").withColumn("predictions", votes)
-    return Tuning.of([(k, METRICS[metric], weights) for k, metric, weights in grid], "k int, p int, weights string", predicted)
+    return Tuning.of(
+        [(k, METRICS[metric], weights) for k, metric, weights in grid], "k int, p int, weights string", predicted
+    )
 
 
 def tune_trees(matrix: DataFrame, seed: int) -> tuple[Tuning, DecisionTreeClassificationModel]:
     """Fit one decision tree per setting, several at a time, and give the best beside the tuning."""
     rows = matrix.withColumn("features", array_to_vector("features"))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    train = rows.where("split = 'train'").select("features", F.expr(f"double({LABEL} <> 0)").alias("label", metadata=two_classes))
+    label = F.expr(f"double({LABEL} <> 0)").alias("label", metadata=two_classes)
+    # Thresholds come from a sample by position, so the rows are put in a repeatable order first.
+    ordered = training_rows(rows).repartition("task_uid").sortWithinPartitions("task_uid")
+    train = materialize(ordered.select("features", label))
     grid = list(product(TREE_CRITERIA, TREE_DEPTHS, TREE_LEAF_SIZES))
 
     def fit(position: int) -> DecisionTreeClassificationModel:
@@ -70,16 +80,14 @@ def tune_trees(matrix: DataFrame, seed: int) -> tuple[Tuning, DecisionTreeClassi
             impurity=criterion, maxDepth=depth, minInstancesPerNode=leaf_size, maxBins=_TREE_BINS, seed=seed, **outputs
         ).fit(train)
 
-    train.persist()
-    try:
-        with ThreadPoolExecutor(_TREES_AT_ONCE) as pool:
-            trees = list(pool.map(inheritable_thread_target(matrix.sparkSession)(fit), range(len(grid))))
-    finally:
-        train.unpersist()
+    with ThreadPoolExecutor(_TREES_AT_ONCE) as pool:
+        trees = list(pool.map(inheritable_thread_target(matrix.sparkSession)(fit), range(len(grid))))
     predicted = rows.where(HELD_OUT)
     for tree in trees:
         predicted = tree.transform(predicted)
-    predicted = predicted.withColumn("predictions", F.array(*(tree.getPredictionCol() for tree in trees)).cast("array<int>"))
+    predicted = predicted.withColumn(
+        "predictions", F.array(*(tree.getPredictionCol() for tree in trees)).cast("array<int>")
+    )
     settings = [(*setting, tree.depth) for setting, tree in zip(grid, trees)]
     tuning = Tuning.of(settings, "criterion string, max_depth int, min_leaf int, depth int", predicted)
     return tuning, trees[tuning.best].setPredictionCol("prediction")

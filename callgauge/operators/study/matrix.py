@@ -15,7 +15,7 @@ from callgauge.operators.passes import Passes, Summary, add
 from callgauge.operators.ranking import exact_quantiles, running_total
 from callgauge.operators.study.profiling import LABEL, numeric_columns
 from callgauge.operators.study.task_features import engineered_features, long_query_threshold
-from callgauge.session import materialize, small_table
+from callgauge.session import materialize, small_table, spread
 
 CATEGORICAL = ("task_complexity", "task_domain", "query_aspects", "tool_aspects")
 MAX_CORRELATION = 0.97
@@ -85,7 +85,9 @@ def _learn_statistics(compact: DataFrame, names: list[str], medians: np.ndarray)
 
     width = len(names)
     nothing = [0, np.zeros(width), np.zeros((width, width)), np.full(width, -np.inf)]
-    rows, sums, products, highest = Passes(compact.select("numbers", "levels", "split")).run(summarize, merge) or nothing
+    rows, sums, products, highest = (
+        Passes(compact.select("numbers", "levels", "split")).run(summarize, merge) or nothing
+    )
     shift = sums / max(rows, 1)
     covariance = products / max(rows, 1) - np.outer(shift, shift)
     std = np.sqrt(covariance.diagonal())
@@ -115,7 +117,8 @@ class Preparation:
         numeric = [*columns, *engineered_features(threshold)]
         medians = np.array([*(found.get(number, 0.0) for number in range(len(numeric))), *indicators.values()])
         preparation = cls(columns, threshold, _learn_statistics(compact, [*numeric, *indicators], medians))
-        return preparation, compact.select("task_uid", LABEL, "split", preparation._scaled().alias("features"))
+        scaled = spread(compact, "task_uid").withColumn("features", preparation._scaled())
+        return preparation, scaled.select("task_uid", LABEL, "split", "features")
 
     @property
     def kept(self) -> list[str]:
@@ -144,4 +147,6 @@ class Preparation:
     def load(cls, spark: SparkSession, path: str) -> "Preparation":
         """Read a saved preparation."""
         saved = json.loads(spark.read.text(path).first().value)
-        return cls(saved["columns"], saved["long_query_words"], [FeatureStatistics(*row) for row in saved["statistics"]])
+        return cls(
+            saved["columns"], saved["long_query_words"], [FeatureStatistics(*row) for row in saved["statistics"]]
+        )

@@ -35,7 +35,8 @@ def profile(tasks: DataFrame) -> DataFrame:
     """Counts, moments, exact quartiles and the top value of every column, for all tasks and per label."""
     numeric, key = numeric_columns(tasks), ["subset", "column_name"]
     cells = ", ".join(
-        f"'{name}', double({name}), NULL" if name in numeric else f"'{name}', NULL, string({name})" for name in tasks.columns
+        f"'{name}', double({name}), NULL" if name in numeric else f"'{name}', NULL, string({name})"
+        for name in tasks.columns
     )
     counts = materialize(
         tasks.selectExpr(LABEL, f"stack({len(tasks.columns)}, {cells}) AS (column_name, value, text)")

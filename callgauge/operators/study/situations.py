@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgauge.functions.geometry import seed_centres
+from callgauge.operators.clustering.kmeans import hierarchy, k_means
+from callgauge.operators.clustering.kmedoids import k_medoids, starting_medoids
+from callgauge.operators.clustering.points import METRICS, Labeller, Points, nearest
+from callgauge.operators.clustering.silhouette import separations, silhouettes
 from callgauge.operators.ranking import ranked
-from callgauge.operators.study.clustering import METRICS, Labeller, Points, labels_of, nearest
 from callgauge.operators.study.profiling import LABEL
 from callgauge.operators.study.task_features import SITUATION_AXES, standardized
 from callgauge.session import small_table
@@ -36,13 +38,13 @@ def situation_points(scored: DataFrame, seed: int) -> Points:
 
 
 def _assigned(rows: DataFrame, points: Points, labeller: Labeller | None) -> DataFrame:
-    return rows.withColumn("cluster", F.lit(0) if labeller is None else labels_of(labeller, points.column)[0])
+    return rows.withColumn("cluster", F.lit(0) if labeller is None else points.labels(labeller)[0])
 
 
 def with_situations(scored: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add each task's k-means `cluster`."""
     points = situation_points(scored, seed)
-    fits = points.k_means(points.cluster_counts(clusters)[-1:])
+    fits = k_means(points, points.cluster_counts(clusters)[-1:])
     return _assigned(scored, points, nearest([fits[0].centres]) if fits else None)
 
 
@@ -60,7 +62,9 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
 
 def cluster_crosstabs(clustered: DataFrame) -> DataFrame:
     """Per cluster, the number and the share of its tasks with each label and each complexity."""
-    cells = clustered.selectExpr("cluster", f"stack(2, '{LABEL}', string({LABEL}), 'task_complexity', task_complexity) AS (dimension, value)")
+    cells = clustered.selectExpr(
+        "cluster", f"stack(2, '{LABEL}', string({LABEL}), 'task_complexity', task_complexity) AS (dimension, value)"
+    )
     counts = cells.groupBy("cluster", "dimension", "value").agg(F.expr("count(*) AS tasks"))
     return counts.selectExpr("*", "tasks / sum(tasks) OVER (PARTITION BY cluster, dimension) AS share")
 
@@ -69,10 +73,10 @@ def k_means_scan(scored: DataFrame, seed: int) -> DataFrame:
     """Centres, sizes, spread and silhouette of k-means for every number of clusters."""
     points = situation_points(scored, seed)
     counts = points.cluster_counts(MOST_CLUSTERS)
-    fits = points.k_means(counts)
+    fits = k_means(points, counts)
     rows = (
         (k, sum(fit.sizes), fit.centres.tolist(), fit.sizes, fit.cost, silhouette)
-        for k, fit, (silhouette, _) in zip(counts, fits, points.silhouettes(nearest([fit.centres for fit in fits]), counts))
+        for k, fit, silhouette in zip(counts, fits, silhouettes(points, fits))
     )
     schema = "k int, tasks bigint, centres array<array<double>>, sizes array<bigint>, wcss double, silhouette double"
     return small_table(scored.sparkSession, rows, schema)
@@ -82,11 +86,11 @@ def k_medoids_scan(scored: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """K-medoids for every metric and number of clusters; and the tasks with their `cluster` in the best."""
     points = situation_points(scored, seed)
     counts, rows, labellers = points.cluster_counts(MOST_MEDOIDS), [], []
-    seeds = [seed_centres(points.sample, points.weights, k, seed, starts=5)[1] for k in counts]
+    starts = [starting_medoids(points, k) for k in counts]
     for metric, order in METRICS.items():
-        fits = points.k_medoids(seeds, order)
-        scores = points.silhouettes(nearest([fit.centres for _, fit in fits], order), counts, order)
-        for k, (medoids, fit), (silhouette, _) in zip(counts, fits, scores):
+        fits = k_medoids(points, starts, order)
+        scores = silhouettes(points, [fit for _, fit in fits], order)
+        for k, (medoids, fit), silhouette in zip(counts, fits, scores):
             rows.append((metric, k, sum(fit.sizes), medoids, fit.sizes, fit.cost, silhouette))
             labellers.append(nearest([fit.centres], order))
     best = max(range(len(rows)), key=lambda position: rows[position][-1], default=None)
@@ -100,15 +104,15 @@ def hierarchy_scan(scored: DataFrame, seed: int) -> DataFrame:
     """Every task's cluster at every level of a divisive hierarchy, with the level's silhouette."""
     points = situation_points(scored, seed)
     counts = points.cluster_counts(MOST_CLUSTERS)
-    labeller = points.hierarchy(len(counts))
+    labeller = hierarchy(points, len(counts))
     levels = [
         (k, silhouette, min(sizes) >= MIN_CLUSTER_TASKS and max(sizes) <= MAX_CLUSTER_SHARE * sum(sizes))
-        for k, (silhouette, sizes) in zip(counts, points.silhouettes(labeller, counts))
+        for k, (silhouette, sizes) in zip(counts, separations(points, labeller, counts))
     ]
     best = max((level for level in levels if level[2]), key=lambda level: level[1], default=None)
     schema = "k int, silhouette double, practical boolean, is_best boolean"
     described = small_table(scored.sparkSession, ((*level, level == best) for level in levels), schema)
-    placed = scored.select("task_uid", F.posexplode(labels_of(labeller, points.column)).alias("level", "cluster"))
+    placed = scored.select("task_uid", F.posexplode(points.labels(labeller)).alias("level", "cluster"))
     return placed.selectExpr(f"level + {counts.start} AS k", "task_uid", "cluster").join(described, "k")
 
 
@@ -118,12 +122,14 @@ def tool_clusters(tools: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     tools = standardized(tools.fillna(0, list(axes)), axes)
     points = Points(tools, "tool_name", list(axes.values()), seed)
     counts = points.cluster_counts(min(MOST_CLUSTERS, round(points.weights.sum()) - 1))
-    fits = points.k_means(counts)
-    scores = [silhouette for silhouette, _ in points.silhouettes(nearest([fit.centres for fit in fits]), counts)]
+    fits = k_means(points, counts)
+    scores = silhouettes(points, fits)
     k, silhouette, best = max(zip(counts, scores, fits), key=lambda trial: trial[1], default=(1, None, None))
     clustered = _assigned(tools, points, best and nearest([best.centres])).drop(*axes.values())
     clustered = clustered.withColumns({"k": F.lit(k), "silhouette": F.lit(silhouette).cast("double")})
-    trials = small_table(tools.sparkSession, zip(counts, (fit.cost for fit in fits), scores), "k int, wcss double, silhouette double")
+    trials = small_table(
+        tools.sparkSession, zip(counts, (fit.cost for fit in fits), scores), "k int, wcss double, silhouette double"
+    )
     leading = ranked(clustered, ["cluster"], cluster_rank=[F.desc("n_tasks"), "tool_name"])
     return leading.selectExpr("*", f"cluster_rank <= {REPRESENTATIVES} AS representative"), trials
 
@@ -133,5 +139,5 @@ def tool_profiles(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster").agg(
         F.expr("count(*) AS tools"),
         *(F.expr(f"avg({axis}) AS {axis}") for axis in ("n_tasks", *TOOL_AXES)),
-        F.expr("sort_array(collect_list(struct(cluster_rank, tool_name)) FILTER (WHERE representative)).tool_name AS leading"),
+        F.expr("sort_array(collect_list(if(representative, (cluster_rank, tool_name), NULL))).tool_name AS leading"),
     )

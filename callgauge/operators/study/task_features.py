@@ -39,12 +39,15 @@ def long_query_threshold(tasks: DataFrame) -> float:
 def engineered_features(long_query_words: float) -> dict[str, Column]:
     """The 14 engineered features of a task, by name."""
     upper_case_runs = "regexp_count(query, '(?<![A-Za-z])[A-Z]{2,}+(?![a-z])')"
+    token_start = "(?<![A-Za-z0-9])[A-Za-z0-9]|(?<=[a-z])[A-Z]"
     quote_pairs = " + ".join(f"regexp_count(query, {quote}) DIV 2" for quote in ("\"'\"", "'\"'"))
     prefixes = F.array_distinct(F.transform(tool_list(), lambda name: F.substring_index(name, ".", 1)))
     features = {
         "required_params_ratio": _per("total_required_params", "total_params"),
         "avg_params_per_tool": _per("total_params", "num_available_tools"),
-        "query_avg_word_length": _per("regexp_count(query, \"[A-Za-z0-9']\")", "regexp_count(query, \"[A-Za-z0-9']+\")"),
+        "query_avg_word_length": _per(
+            "regexp_count(query, \"[A-Za-z0-9']\")", "regexp_count(query, \"[A-Za-z0-9']+\")"
+        ),
         "query_mentions_number": "int(query RLIKE '[0-9]')",
         "tool_name_diversity": F.array_size(prefixes),
         "query_has_question": "int(contains(query, '?'))",
@@ -55,7 +58,7 @@ def engineered_features(long_query_words: float) -> dict[str, Column]:
         "quoted_string_count": f"int({quote_pairs})",
         "long_query_flag": f"int(query_word_count > {long_query_words}D)",
         "tool_desc_per_tool": _per("tool_description_total_length", "num_available_tools"),
-        "tool_name_token_count": "regexp_count(coalesce(tool_names, ''), '(?<![A-Za-z0-9])[A-Za-z0-9]|(?<=[a-z])[A-Z]')",
+        "tool_name_token_count": f"regexp_count(coalesce(tool_names, ''), '{token_start}')",
     }
     return {name: F.expr(value) if isinstance(value, str) else value for name, value in features.items()}
 

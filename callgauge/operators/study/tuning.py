@@ -13,6 +13,16 @@ from callgauge.session import materialize, small_table
 HELD_OUT = "split <> 'train'"
 OUTCOME_COLUMNS = ("task_uid", LABEL, "split")
 
+_COUNTS = "tn bigint, fp bigint, fn bigint, tp bigint"
+
+
+def training_rows(matrix: DataFrame) -> DataFrame:
+    """The rows of the train split, which must not be empty."""
+    train = matrix.where("split = 'train'")
+    if train.isEmpty():
+        raise ValueError("there are too few tasks to train on")
+    return train
+
 
 def _share(part: float, whole: float) -> float:
     return part / whole if whole else 0.0
@@ -34,7 +44,11 @@ class Confusion(NamedTuple):
     def class_scores(self, label: int) -> tuple[float, float, float]:
         """Precision, recall and F1 of one class."""
         right, claimed, missed = (self.tp, self.fp, self.fn) if label else (self.tn, self.fn, self.fp)
-        return _share(right, right + claimed), _share(right, right + missed), _share(2 * right, 2 * right + claimed + missed)
+        return (
+            _share(right, right + claimed),
+            _share(right, right + missed),
+            _share(2 * right, 2 * right + claimed + missed),
+        )
 
     @property
     def refusal_f1(self) -> float:
@@ -73,6 +87,10 @@ class Tuning:
         """The best setting's `prediction` for each validation and test task."""
         return self.predicted.selectExpr(*OUTCOME_COLUMNS, f"predictions[{self.best}] AS prediction")
 
+    def mistakes(self) -> DataFrame:
+        """The test tasks that the best setting gets wrong."""
+        return self.best_predictions().where(f"split = 'test' AND prediction <> int({LABEL} <> 0)").drop("split")
+
     def on_test(self) -> Confusion:
         """How the best setting does on the test tasks."""
         return confusions(self.predicted.where("split = 'test'"), len(self.settings))[self.best]
@@ -83,7 +101,7 @@ class Tuning:
             (*setting, sum(counts), *counts, counts.refusal_f1, position == self.best)
             for position, (setting, counts) in enumerate(zip(self.settings, self.validation))
         )
-        scores = "validation_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, refusal_f1 double, is_best boolean"
+        scores = f"validation_rows bigint, {_COUNTS}, refusal_f1 double, is_best boolean"
         return small_table(self.predicted.sparkSession, rows, f"{self.schema}, {scores}")
 
 
@@ -103,7 +121,6 @@ def comparison(matrix: DataFrame, on_test: dict[str, Confusion]) -> DataFrame:
         (model, sum(counts), *counts, counts.accuracy, *counts.class_scores(0), *counts.class_scores(1), model == best)
         for model, counts in on_test.items()
     )
-    schema = """model string, test_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double,
-        precision_0 double, recall_0 double, f1_0 double, precision_1 double, recall_1 double, f1_1 double,
-        is_best boolean"""
+    schema = f"""model string, test_rows bigint, {_COUNTS}, accuracy double, precision_0 double, recall_0 double,
+        f1_0 double, precision_1 double, recall_1 double, f1_1 double, is_best boolean"""
     return small_table(matrix.sparkSession, rows, schema)

@@ -59,6 +59,17 @@ def work_plan(pending: DataFrame) -> DataFrame:
     return numbered.select(*RESULT_KEY, "category", "priority", "work_no", "depends_on")
 
 
+def result_overview(writes: DataFrame) -> DataFrame:
+    """Per model, the number of its `results` and `categories`, and the time of its first and last write."""
+    results = writes.groupBy(*RESULT_KEY).agg(F.expr("min(written_at) AS first"), F.expr("max(written_at) AS last"))
+    return results.groupBy("model").agg(
+        F.expr("count(*) AS results"),
+        F.count_distinct(categories.category_of("entry_id")).alias("categories"),
+        F.expr("min(first) AS first_written"),
+        F.expr("max(last) AS last_written"),
+    )
+
+
 def result_placements(writes: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per current result, with its `category`, `written_at` and whether it is a `stray`."""
     results = writes.groupBy(*RESULT_KEY).agg(F.max("written_at").alias("written_at"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions import json_values as J
-from callgauge.functions.arrays import classify, flat_map, or_empty, record
+from callgauge.functions.arrays import classify, flat_map, one_of, or_empty, record
 from callgauge.functions.categories import dataset_language
 from callgauge.functions.json_edits import apply_edits, edit
 from callgauge.functions.text import is_keyword, or_blank
@@ -97,7 +97,7 @@ def _hinted_parameter(member: Column, language: Column) -> Column:
     tag, item_tag = J.as_string(spec, ".type"), J.as_string(spec, ".items.type")
     language_name = classify(language, {"Java": ["java"], "JavaScript": ["javascript"]})
     language_tag = F.concat_ws(" ", language, tag)
-    is_list = language_tag.isin("java Array", "java ArrayList", "javascript array")
+    is_list = one_of(language_tag, "java Array", "java ArrayList", "javascript array")
     type_note = F.when(tag == "any", F.format_string(ANY_TYPE_NOTE, language_name)).otherwise(
         F.format_string(TYPE_NOTE, language_name, or_blank(tag))
     )
@@ -185,7 +185,7 @@ def _nodes_below(node: Column) -> Column:
     below = F.when(F.isnotnull(J.at(spec, ".properties")), _property_nodes(func_no, names, steps, spec)).when(
         F.isnotnull(J.as_dict(items)), F.array(items_node)
     )
-    return F.when(node["new_type"].isin("array", "object"), below)
+    return F.when(one_of(node["new_type"], "array", "object"), below)
 
 
 def to_json_schema(cases: DataFrame) -> DataFrame:

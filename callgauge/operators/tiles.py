@@ -8,11 +8,19 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from callgauge.operators.ranking import Order, top_per_group
+from callgauge.operators.sizing import broadcast_if_small
 from callgauge.session import parallelism
 
+# No search may ask for more results per probe, so an index need not hold more copies of one member.
+MAX_RESULTS = 64
+
+_TILES_PER_CORE = 2
+_SMALLEST_BLOCK = 128
+
 
 class Side(NamedTuple):
     """One side of a search. Rows with the same `identity` stay together, about `tile_rows` in a tile."""
@@ -22,28 +30,41 @@ class Side(NamedTuple):
     tile_rows: int
 
 
+def without_surplus_copies(members: DataFrame, content: Sequence[str], tie_order: Order) -> DataFrame:
+    """The members that a search could return. Copies always tie, so only the first few in `tie_order` can."""
+    hashed = members.withColumn("_hash", F.xxhash64(*content))
+    return top_per_group(hashed, ["_hash", *content], tie_order, MAX_RESULTS).select(*members.columns)
+
+
+def check_result_count(count: int) -> None:
+    """Refuse a number of results per probe that an index cannot serve exactly."""
+    if not 1 <= count <= MAX_RESULTS:
+        raise ValueError(f"an index serves from 1 to {MAX_RESULTS} results per search, not {count}")
+
+
 def search_in_tiles(
     probes: Side, members: Side, group: Sequence[str], search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Run `search` on every non-empty tile of every group that both sides have."""
+    partitions, tile = _TILES_PER_CORE * parallelism(probes.rows), [*group, "block", "shard"]
+    probe_counts = probes.rows.groupBy(*group).count()
+    # With few probes in all, blocks shrink so that every core still gets a tile.
+    even_share = f"least({probes.tile_rows}, greatest({_SMALLEST_BLOCK}, sum(count) / {partitions}))"
+    blocks = probe_counts.select(
+        *group, F.ceil(F.col("count") / probe_counts.selectExpr(even_share).scalar()).alias("blocks")
+    )
+    shards = members.rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {members.tile_rows}) AS shards"))
+    grid = broadcast_if_small(blocks.join(shards, list(group)))
 
-    def pieces(side: Side, name: str) -> DataFrame:
-        return side.rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {side.tile_rows}) AS {name}s"))
-
-    grid = pieces(probes, "block").join(pieces(members, "shard"), list(group))
-    tile = [*group, "block", "shard"]
-
-    def placed(side: Side, own: str, other: str):
+    def placed(side: Side, own: str, other: str) -> GroupedData:
         rows = side.rows.join(grid, list(group)).selectExpr(
             *side.rows.columns,
             f"pmod(xxhash64({side.identity}), {own}s) AS {own}",
             f"explode(sequence(0, {other}s - 1)) AS {other}",
         )
-        return rows.repartition(parallelism(rows), *tile).groupBy(*tile)
-
-    nothing = pa.table({})
+        return rows.repartition(partitions, *tile).groupBy(*tile)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        return search(left, right) if len(left) and len(right) else nothing
+        return search(left, right) if len(left) and len(right) else pa.table({})
 
     return placed(probes, "block", "shard").cogroup(placed(members, "shard", "block")).applyInArrow(run, schema)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.operators.codemetrics import bleu, pairs, structure
 from callgauge.session import materialize
-from callgauge.sources.readers import load_spread
+from callgauge.sources.readers import load, load_spread
 from callgauge.sources.writers import publishing, write_jsonl
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_spread(spark, data_dir, "api_responses"), load_spread(spark, data_dir, "api_questions")
+    return load(spark, data_dir, "api_responses"), load_spread(spark, data_dir, "api_questions")
 
 
 def _with_corpus_scores(scored: DataFrame, out_dir: str | None, label: str) -> DataFrame:

@@ -41,10 +41,11 @@ def evaluate_into(
     evidence = F.when(~F.col("valid"), F.struct("entry_id", "error_type", "result", "accepted"))
     judged = materialize(judged.select(*SCORE_KEY, "config", "valid", evidence.alias("evidence")))
 
-    scores = verdicts.accuracies(judged, *SCORE_KEY)
+    tallies = verdicts.tallies(judged)
+    scores = verdicts.accuracies(tallies, *SCORE_KEY)
     if strict:
         _refuse_unfinished(scores, cases)
-    by_format = boards.format_sensitivity(judged).withColumn("category", F.lit(FORMAT_CATEGORY))
+    by_format = boards.format_sensitivity(tallies).withColumn("category", F.lit(FORMAT_CATEGORY))
     store.record_run(
         scores=scores.join(by_format, SCORE_KEY, "left"),
         failures=judged.where("NOT valid").select(*SCORE_KEY, "evidence.*"),

@@ -14,8 +14,6 @@ from callgauge.sources.documents import read_document_files
 from callgauge.sources.readers import load, load_spread, read_records
 from callgauge.sources.writers import export, publishing, write_jsonl
 
-DEFAULT_WAVE_CHUNKS = 500_000_000
-
 
 def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.fixed_chunks(load(spark, data_dir, "source_docs"))
@@ -48,6 +46,11 @@ def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return teacher_log.questions(_chunks(spark, data_dir)).select(*QUESTION_KEY, "question")
 
 
+def teacher_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what a teacher model is still to be asked: questions for chunks, and answers for questions."""
+    return teacher_log.open_requests(_chunks(spark, data_dir))
+
+
 def sample_distractors(
     spark: SparkSession, data_dir: str, distractors: int = 3, own_chunk_probability: float = 0.8, seed: int = 42
 ) -> DataFrame:
@@ -68,12 +71,12 @@ def build_finetune_set(
     seed: int = 42,
     set_format: str = "unchanged",
     file_type: str = "parquet",
-    wave_chunks: int = DEFAULT_WAVE_CHUNKS,
+    wave_chunks: int | None = None,
 ) -> DataFrame:
     """Build a set of questions, each with its own chunk among distractors and the teacher's reasoned answer.
 
-    Progress is saved in `work_dir` after every `wave_chunks` chunks, and a second run does only what is
-    missing. The whole set is published in `work_dir/published`.
+    Progress is saved in `work_dir` up to eight times, or after every `wave_chunks` chunks, and a second run
+    does only what is missing. The whole set is published in `work_dir/published`.
     """
     work_dir, target = output_folder(spark, work_dir, "finetune"), SetFormat(set_format)
     sampling = Sampling(distractors, own_chunk_probability, seed)
@@ -90,8 +93,10 @@ def stop_at_row_limit(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     work_dir = output_folder(spark, work_dir, "finetune")
     builder = SetBuilder(load(spark, data_dir, "source_docs"), work_dir, DEFAULT_CHUNK_SIZE, Sampling())
-    first = ranked(builder.build(DEFAULT_WAVE_CHUNKS, limit), place=QUESTION_KEY).where(f"place <= {limit}")
-    renumbered = first.selectExpr(*("'seed_task_' || (place - 1) AS id" if c == "id" else c for c in contexts.SET_COLUMNS))
+    first = ranked(builder.build(enough_rows=limit), place=QUESTION_KEY).where(f"place <= {limit}")
+    renumbered = first.selectExpr(
+        *("'seed_task_' || (place - 1) AS id" if c == "id" else c for c in contexts.SET_COLUMNS)
+    )
     with publishing(spark, f"{work_dir}/published", "finetune") as folder:
         return export(renumbered, f"{folder}/set").select(*QUESTION_KEY, "id", "question", "cot_answer")
 
@@ -126,7 +131,11 @@ def _export_undistracted(
 
 
 def export_completion(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_type: str = "jsonl", stop_token: str = STOP_TOKEN
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    file_type: str = "jsonl",
+    stop_token: str = STOP_TOKEN,
 ) -> DataFrame:
     """Export the set without distractors as pairs of prompt and completion. See `convert_set` for other sets."""
     return _export_undistracted(spark, data_dir, out_dir, SetFormat("completion", stop_token=stop_token), file_type)

@@ -1,0 +1,34 @@
+"""Jobs that turn loose JSON files into the tables of a data folder. None replaces a table that exists."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from callgauge.sources import raw_files
+from callgauge.sources.documents import read_document_files
+from callgauge.sources.readers import load
+from callgauge.sources.writers import export
+
+
+def import_cases(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
+    """Make `eval_cases` from one JSON Lines file per dataset and the answer files that go with them."""
+    return export(raw_files.read_case_files(spark, source_dir), f"{data_dir}/eval_cases")
+
+
+def import_results(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
+    """Make `model_results` from the result files in one folder per model."""
+    registry = load(spark, data_dir, "model_registry")
+    return export(raw_files.read_result_files(spark, source_dir, registry), f"{data_dir}/model_results")
+
+
+def import_battles(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
+    """Make `battles` from exported JSON arrays of votes."""
+    return export(raw_files.read_vote_files(spark, source_dir), f"{data_dir}/battles")
+
+
+def import_api_records(spark: SparkSession, source_dir: str, data_dir: str, hub: str = "community") -> DataFrame:
+    """Make `api_docs` from contributed JSON files, ready for `ingest_api_store`."""
+    return export(raw_files.read_api_files(spark, source_dir, hub), f"{data_dir}/api_docs")
+
+
+def import_documents(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
+    """Make `source_docs` from the .txt, .json and .api.json files of a folder tree."""
+    return export(read_document_files(spark, source_dir), f"{data_dir}/source_docs")

@@ -87,5 +87,12 @@ def rerun_failed_inference(
     entries = all_entries(load(spark, data_dir, "eval_cases"))
     failed = materialize(planning.failed_inferences(read_writes(spark, data_dir, result_dir), entries))
     with publishing(spark, out_dir, "rerun") as folder:
-        write_jsonl(planning.as_selection(failed), f"{folder}/selection.jsonl", "model")
+        write_jsonl(
+            planning.as_selection(failed), f"{folder}/selection.jsonl", "model", order=["category", "entry_ids"]
+        )
     return failed
+
+
+def list_results(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
+    """List the models that have results: how many, in how many categories, and when they were last written."""
+    return planning.result_overview(read_writes(spark, data_dir, result_dir))

@@ -15,14 +15,14 @@ from callgauge.session import materialize
 from callgauge.sources.writers import published, publishing, write_csv
 
 
-def _tree(judged: DataFrame, cases: DataFrame) -> DataFrame:
-    return roll_up(verdicts.accuracies(judged, "model", "category"), category_sizes(cases))
+def _tree(tallies: DataFrame, cases: DataFrame) -> DataFrame:
+    return roll_up(verdicts.accuracies(tallies, "model", "category"), category_sizes(cases))
 
 
 def score_tree(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
     """Roll category accuracies up to the overall score; what was not run counts as 0 but shows as missing."""
     writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    return _tree(verdicts.judge(writes, cases, registry), cases).drop("complete")
+    return _tree(verdicts.tallies(verdicts.judge(writes, cases, registry)), cases).drop("complete")
 
 
 def model_cost_latency(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
@@ -45,10 +45,11 @@ def publish_leaderboard(
     writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
     measured = usage.with_usage(verdicts.judge(writes, cases, registry))
     judged = materialize(measured.select("model", "category", "config", "valid", *usage.USAGE_COLUMNS))
+    tallies = verdicts.tallies(judged)
     standings = boards.overall_standings(
-        boards.nodes_by_model(_tree(judged, cases), registry),
+        boards.nodes_by_model(_tree(tallies, cases), registry),
         usage.cost_and_latency(judged, registry),
-        boards.format_sensitivity(judged),
+        boards.format_sensitivity(tallies),
     )
     with publishing(spark, out_dir, "leaderboard") as folder:
         write_csv(boards.overall_table(standings), f"{folder}/overall.csv")
@@ -67,7 +68,7 @@ def section_boards(
 ) -> DataFrame:
     """Publish the non-live, live, multi-turn and agentic boards, one CSV each, and return their values."""
     writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    tree = _tree(verdicts.judge(writes, cases, registry), cases)
+    tree = _tree(verdicts.tallies(verdicts.judge(writes, cases, registry)), cases)
     standings = boards.section_standings(boards.nodes_by_model(tree, registry))
     with publishing(spark, out_dir, "section-boards") as folder:
         for board in boards.SECTION_BOARDS:
@@ -81,7 +82,9 @@ def format_sensitivity_board(
 ) -> DataFrame:
     """Measure how much each model's accuracy depends on the prompt format; publish `format_sensitivity.csv`."""
     writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    standings = boards.format_standings(boards.format_sensitivity(verdicts.judge(writes, cases, registry)), registry)
+    tallies = verdicts.tallies(verdicts.judge(writes, cases.where("format_pos IS NOT NULL"), registry))
+    scored = registry.join(results.scored_models(writes, cases), "model")
+    standings = boards.format_standings(boards.format_sensitivity(tallies), scored)
     with publishing(spark, out_dir, "format-board") as folder:
         write_csv(boards.format_table(standings), f"{folder}/format_sensitivity.csv")
     return standings.selectExpr("model", "inline(configs)", "variance", "std", "max_delta", "rank")

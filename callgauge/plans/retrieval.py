@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.operators.retrieval import call_matching, catalog, retrievers
 from callgauge.session import materialize, output_folder
-from callgauge.sources.readers import load, load_spread, read_records, read_tolerantly, table_path
+from callgauge.sources.readers import load, read_records, read_tolerantly, table_path
 from callgauge.sources.schemas import TABLES
 from callgauge.sources.writers import export, publishing, write_jsonl
 
@@ -69,11 +69,15 @@ def build_retrieval_prompts(
     retriever: str = "bm25",
     count: int = 1,
 ) -> DataFrame:
-    """Write `prompts` that give each question the `count` best records, by bm25, cosine or approximate."""
+    """Write `prompts` that give each question the `count` best records, by bm25, cosine or approximate.
+
+    With a `count` of 0, the prompts hold no reference documents and no index is needed.
+    """
     if retriever not in retrievers.RETRIEVERS:
         raise ValueError(f"unknown retriever {retriever!r}; choose from {', '.join(retrievers.RETRIEVERS)}")
     apis, questions = _catalog_and_questions(spark, data_dir)
-    hits = retrievers.RETRIEVERS[retriever](apis, questions, count, _index_folder(spark, index_dir))
+    retrieve = retrievers.RETRIEVERS[retriever]
+    hits = retrieve(apis, questions, count, _index_folder(spark, index_dir)) if count else None
     with publishing(spark, out_dir, "prompts") as folder:
         return export(catalog.retrieval_prompts(questions, hits, apis), f"{folder}/prompts", "jsonl")
 
@@ -81,7 +85,7 @@ def build_retrieval_prompts(
 def match_api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the call in each reply to a catalog API, telling correct, wrong-domain and invented calls apart."""
     apis, questions = _catalog_and_questions(spark, data_dir)
-    return call_matching.match_calls(load_spread(spark, data_dir, "api_responses"), questions, apis).drop("hub")
+    return call_matching.match_calls(load(spark, data_dir, "api_responses"), questions, apis).drop("hub")
 
 
 def score_api_files(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callgauge.operators.study import case_features, profiling, task_features
 from callgauge.operators.study.matrix import SPLIT_SEED, with_split
 from callgauge.sources.readers import load, load_spread
+from callgauge.sources.writers import export, publishing
 
 
 def profile_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,12 @@ def task_lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_features.lexicon_features(load_spread(spark, data_dir, "eval_cases"))
 
 
+def task_table_from_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn raw test cases into a whole `agent_tasks` table, so that the refusal study can run on any test set."""
+    with publishing(spark, out_dir, "task-table") as folder:
+        return export(case_features.task_table(load_spread(spark, data_dir, "eval_cases")), f"{folder}/agent_tasks")
+
+
 def engineer_task_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 14 engineered features of every task."""
     tasks = load(spark, data_dir, "agent_tasks")

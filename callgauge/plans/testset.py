@@ -32,7 +32,7 @@ def fix_reserved_params(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     cases = materialize(rewrites.rename_reserved_parameters(load_spread(spark, data_dir, "eval_cases")))
     with publishing(spark, out_dir, "reserved-names") as folder:
-        write_jsonl(cases.drop("changes"), f"{folder}/eval_cases.jsonl", "dataset")
+        write_jsonl(cases.drop("changes"), f"{folder}/eval_cases.jsonl", "dataset", order=["line_no"])
         write_jsonl(cases.where("size(changes) > 0").select("case_id"), f"{folder}/changed_cases.jsonl")
     return cases.select("case_id", F.inline("changes"))
 
@@ -74,7 +74,7 @@ def expand_entries(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     runnable = entries.runnable_entries(load(spark, data_dir, "eval_cases"))
     with publishing(spark, out_dir, "entries") as folder:
-        write_jsonl(runnable, f"{folder}/entries.jsonl", "category")
+        write_jsonl(runnable, f"{folder}/entries.jsonl", "category", order=["entry_id"])
     return read_records(spark, f"{folder}/entries.jsonl", runnable.schema).select(
         "entry_id", "case_id", "category", "show_snippet", "classes", "depends_on",
         or_empty(F.get("question", 0)["role"]).alias("first_roles"),

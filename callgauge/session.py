@@ -18,6 +18,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         SparkSession.builder.appName("callgauge")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every column operation triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
@@ -66,3 +67,8 @@ def parallelism(rows: DataFrame) -> int:
     """The partition count for a stage whose cost is computation rather than bytes."""
     spark = rows.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by `key` over all cores. Left to itself, Spark would merge partitions that hold few bytes."""
+    return rows.repartition(parallelism(rows), *key)

@@ -39,7 +39,15 @@ class KeyedTable:
 
     def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that agree with some row of `wanted`, whose columns are part of the key."""
-        return self.read(before, lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            # The range of the wanted keys lets Parquet skip files, which the join alone would not.
+            bounds = wanted.select(*(F.struct(F.min(name), F.max(name)).alias(name) for name in wanted.columns))
+            for name, extremes in bounds.toArrow().to_pylist()[0].items():
+                rows = rows.where(F.col(name).between(*map(F.lit, extremes.values())))
+            return rows.join(wanted, wanted.columns, "left_semi")
+
+        return self.read(before, matching)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Add or replace `rows`, which hold each key once. Repeating a committed `version` does nothing."""
@@ -48,6 +56,7 @@ class KeyedTable:
             return
         rows, part = rows.select(*StructType.fromDDL(self.schema).names), folders.CHANGES
         if len(self.versions.live_parts(version)) >= self.merge_after:
-            rows, part = rows.unionByName(self.read(version).join(rows, self.key, "left_anti")), folders.WHOLE
+            layers = rows.withColumn("is_new", F.lit(True)).unionByName(self.read(version), allowMissingColumns=True)
+            rows, part = latest(layers, self.key, ["is_new"]).drop("is_new").orderBy(*self.key), folders.WHOLE
         with self.versions.commit(version) as folder:
             rows.withColumn("version", F.lit(version).cast("bigint")).write.parquet(f"{folder}/{part}")

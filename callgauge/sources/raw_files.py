@@ -1,0 +1,149 @@
+"""Reading the loose JSON files that evaluation harnesses and contributors produce, as the library's tables.
+
+Such files hold fields of mixed kinds, say part of their meaning by their path, and rely on the order of
+their lines. Here mixed fields become JSON text, and paths and positions become columns.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from callgauge.functions import json_values as J
+from callgauge.functions.arrays import record
+from callgauge.functions.categories import FORMAT_CATEGORY, model_folder
+from callgauge.operators.ranking import ranked
+from callgauge.session import prepare
+from callgauge.sources.schemas import TABLES
+
+ANSWER_FOLDER = "possible_answer"
+PREREQUISITE_FOLDER = "memory_prereq_conversation"
+
+# The names that an exported vote gives to the fields of an agent.
+AGENT_FIELDS = {
+    "name": "Agent name",
+    "categories": "Category",
+    "models": "Models",
+    "tools": "Tools",
+    "frameworks": "Frameworks",
+    "tool_categories": "Tool Categories",
+}
+
+
+def category_in_name(path: Column | str) -> Column:
+    """The category of a file named like SUITE_v4_CATEGORY.json, perhaps with _result or _score appended."""
+    return F.regexp_extract(path, r"_v\d+_(\w+?)(?:_result|_score)?\.json$", 1)
+
+
+def _files(spark: SparkSession, root: str, pattern: str, whole: bool = False) -> DataFrame:
+    """The non-blank lines, or `whole` texts, of the files below `root`; `place` orders them."""
+    texts = prepare(spark).read.text(root, wholetext=whole, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return texts.where("trim(value) <> ''").selectExpr(
+        "value",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_modification_time AS modified",
+        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place",
+    )
+
+
+def _as_table(rows: DataFrame, table: str, **columns: Column) -> DataFrame:
+    """The rows in a table's schema. Fields that are neither given nor in `rows` are null."""
+    known = {name: F.col(name) for name in rows.columns} | columns
+    fields = StructType.fromDDL(TABLES[table])
+    return rows.select(*(known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields))
+
+
+def _typed(table: str, field: str, source: str | None = None) -> Column:
+    """A member of each line, read as the type that `field` has in the table."""
+    data_type = StructType.fromDDL(TABLES[table])[field].dataType
+    return F.from_json("value", StructType().add(source or field, data_type))[source or field]
+
+
+def read_result_files(spark: SparkSession, root: str, registry: DataFrame) -> DataFrame:
+    """`model_results` from the `*_result.json` files in one folder per model, later lines counting as newer.
+
+    A folder is named like its model, with `_` for `/`; that of an unregistered model lends its own name.
+    """
+    root_name = root.rstrip("/").rpartition("/")[2]
+    folder = F.substring_index(F.substring_index("path", f"/{root_name}/", -1), "/", 1)
+    names = registry.groupBy(model_folder("model").alias("folder")).agg(F.min("model").alias("registered"))
+    lines = ranked(_files(spark, root, "*_result.json"), write_id=["place"]).withColumn("folder", folder)
+    mixed = ("result", "latency", "input_token_count", "output_token_count")
+    return _as_table(
+        lines.join(names, "folder", "left"),
+        "model_results",
+        written_at=F.col("modified"),
+        model=F.coalesce("registered", "folder"),
+        entry_id=_typed("model_results", "entry_id", "id"),
+        **{name: J.member_text("value", name) for name in mixed},
+        **{name: _typed("model_results", name) for name in ("inference_log", "traceback")},
+    ).where("entry_id IS NOT NULL")
+
+
+def _format_positions(spark: SparkSession, root: str) -> DataFrame:
+    lists = _files(spark, root, f"*_{FORMAT_CATEGORY}.json", whole=True)
+    ids = F.flatten(F.map_values(F.from_json("value", "map<string, array<string>>")))
+    return lists.select(F.posexplode(F.array_distinct(ids)).alias("format_pos", "case_id"))
+
+
+def read_case_files(spark: SparkSession, root: str) -> DataFrame:
+    """`eval_cases` from one file per dataset in `root`, with the answer files and prerequisites beside them.
+
+    A case and its answer need not share an id; they belong together by their line number.
+    """
+    folder = F.element_at(F.split("path", "/"), -2)
+    dataset = F.when(folder == PREREQUISITE_FOLDER, "memory_prereq").otherwise(category_in_name("path"))
+    lines = (
+        _files(spark, root, "*.json")
+        .where(folder.isin(root.rstrip("/").rpartition("/")[2], ANSWER_FOLDER, PREREQUISITE_FOLDER))
+        .withColumns({"dataset": dataset, "is_answer": folder == ANSWER_FOLDER})
+        .where(~F.col("dataset").isin("", FORMAT_CATEGORY))
+    )
+    lines = ranked(lines, ["dataset", "is_answer"], line_no=["place"]).withColumn("line_no", F.col("line_no") - 1)
+    accepted = J.member_text("value", "ground_truth").alias("accepted")
+    cases = (
+        lines.where("NOT is_answer")
+        .withColumn("case_id", _typed("eval_cases", "case_id", "id"))
+        .join(lines.where("is_answer").select("dataset", "line_no", accepted), ["dataset", "line_no"], "left")
+        .join(_format_positions(spark, root), "case_id", "left")
+    )
+    held_back = F.map_entries(F.from_json("value", "missed_function map<string, array<string>>")["missed_function"])
+    return _as_table(
+        cases.where("case_id IS NOT NULL"),
+        "eval_cases",
+        function_docs=J.member_text("value", "function"),
+        missed_function=F.transform(held_back, lambda at: record(turn=at["key"].try_cast("int"), names=at["value"])),
+        **{name: _typed("eval_cases", name) for name in ("question", "involved_classes", "scenario")},
+    )
+
+
+def _array_items(spark: SparkSession, root: str, identity: str) -> DataFrame:
+    """The items of files that each hold a JSON array, numbered. Any other file is one item."""
+    items = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
+    listed = _files(spark, root, "*.json", whole=True).select(
+        "modified", "place", F.posexplode(items).alias("item", "value")
+    )
+    return ranked(listed.where("value IS NOT NULL"), **{identity: ["place", "item"]})
+
+
+def read_vote_files(spark: SparkSession, root: str) -> DataFrame:
+    """`battles` from exported arrays of votes, which carry no time: they count in the order of the files."""
+
+    def side(name: str) -> Column:
+        lists = ", ".join(f"`{source}` array<string>" for field, source in AGENT_FIELDS.items() if field != "name")
+        agent = F.from_json(J.member_text("value", name), f"`{AGENT_FIELDS['name']}` string, {lists}")
+        return agent.withField("skill", F.lit(None)).withField("modification_needed", F.lit(None))
+
+    return _as_table(
+        _array_items(spark, root, "battle_id"),
+        "battles",
+        ts=F.col("modified"),
+        agent_a=side("Agent_A"),
+        agent_b=side("Agent_B"),
+        rating=J.string_in("value", ".Rating"),
+        prompt=J.string_in("value", ".Prompt"),
+    )
+
+
+def read_api_files(spark: SparkSession, root: str, hub: str) -> DataFrame:
+    """`api_docs` of one hub from contributed files. A broken file becomes one record, for the quarantine."""
+    return _as_table(_array_items(spark, root, "api_id"), "api_docs", hub=F.lit(hub), record=F.col("value"))

@@ -12,7 +12,9 @@ _FORMATS = {
     ".parquet": ("parquet", {}),
     ".jsonl": ("json", {"mode": "FAILFAST"}),
     ".json": ("json", {"mode": "FAILFAST", "multiLine": "true"}),
-    ".csv": ("csv", {"mode": "FAILFAST", "multiLine": "true", "header": "true", "escape": '"', "enforceSchema": "false"}),
+    ".csv": (
+        "csv", {"mode": "FAILFAST", "multiLine": "true", "header": "true", "escape": '"', "enforceSchema": "false"}
+    ),
 }
 
 

@@ -47,12 +47,12 @@ class ResultStore:
         category = names.category_of("entry_id")
         place = dict(zip(LAYOUT, (names.model_folder("model"), names.folder_of(category), category)))
         with self.versions.commit() as version:
-            write_jsonl(fresh.withColumns(place), f"{version}/{folders.CHANGES}", *LAYOUT)
+            write_jsonl(fresh.withColumns(place), f"{version}/{folders.CHANGES}", *LAYOUT, order=["write_id"])
 
     def compact(self) -> None:
         """Gather all versions into one, after which the older ones are no longer read."""
         with self.versions.commit() as version:
-            write_jsonl(self.writes(), f"{version}/{folders.WHOLE}", *LAYOUT)
+            write_jsonl(self.writes(), f"{version}/{folders.WHOLE}", *LAYOUT, order=["write_id"])
 
     def results(self) -> DataFrame:
         """The current result of every model and entry, with the number of `writes` that it has seen."""

@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgauge.session import output_folder
+from callgauge.session import output_folder, parallelism
 from callgauge.sources.folders import Versions
 from callgauge.sources.readers import read_records
 
@@ -28,10 +28,9 @@ def published(spark: SparkSession, out_dir: str) -> str:
 def write_jsonl(rows: DataFrame, path: str, *partition_by: str, order: Sequence[str] = ()) -> None:
     """Write JSON Lines, in one subfolder per value of `partition_by`, and within each in `order`."""
     if order:
-        rows = rows.orderBy(*partition_by, *order)
-    elif partition_by:
-        # Rebalancing gathers a subfolder's rows into few files, yet splits one that is too large for a task.
-        rows = rows.hint("rebalance", *partition_by)
+        # Ranges gather a subfolder's rows into few files, yet split one that is too large for a task.
+        rows = rows.repartitionByRange(parallelism(rows), *partition_by, *order)
+        rows = rows.sortWithinPartitions(*partition_by, *order)
     rows.write.partitionBy(*partition_by).json(path, timestampFormat=_MICROSECONDS, ignoreNullFields=False)
 
 

@@ -1,7 +1,6 @@
 """Category accuracy, kept current while model replies arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callgauge.operators.scoring import verdicts
 from callgauge.session import materialize, output_folder
@@ -43,11 +42,9 @@ def stream_category_accuracy(
             "CAST(verdict.valid AS bigint) - CAST(earlier.valid IS TRUE AS bigint) AS correct_count",
             "CAST(earlier IS NULL AS bigint) AS total_count",
         )
-        counts = differences.unionByName(scores.read(batch).drop("accuracy")).groupBy(*_SCORE_KEY).agg(
-            F.expr("sum(correct_count) AS correct_count"), F.expr("sum(total_count) AS total_count")
-        )
         known.upsert(newer, batch)
-        scores.upsert(verdicts.with_accuracy(counts), batch)
+        counts = differences.unionByName(scores.read(batch).drop("accuracy"))
+        scores.upsert(verdicts.accuracies(counts, *_SCORE_KEY), batch)
 
     run_stream(load_stream(spark, data_dir, "model_results", files_per_batch), state_dir, apply_batch, every)
     return scores.read()

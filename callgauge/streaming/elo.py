@@ -51,9 +51,11 @@ def stream_elo(
         history.upsert(arrived, batch)
         settled = ratings.read(batch).where("stage = 'settled'")
         spans = materialize(_replay_spans(arrived, settled, round(usual_lateness_hours * _MICROSECONDS_PER_HOUR)))
+        since = spans.selectExpr("if(count(resume) = count(*), min(resume), NULL)").first()[0]
 
         def in_span(games: DataFrame) -> DataFrame:
-            return games.join(spans, "category").where("resume IS NULL OR time >= resume")
+            recent = games if since is None else games.where(F.col("time") >= since)
+            return recent.join(spans, "category").where("resume IS NULL OR time >= resume")
 
         games = in_span(history.read(keys=in_span)).selectExpr("*", in_both_stages)
         start = settled.join(spans.where("resume IS NOT NULL"), "category", "left_semi")

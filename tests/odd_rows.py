@@ -14,8 +14,14 @@ _ids = count(900_000_000)
 
 def document(name, required=(), **parameters):
     """A function document; a parameter is given as its type tag or as its whole declaration."""
-    properties = {key: {"type": spec, "description": "d"} if isinstance(spec, str) else spec for key, spec in parameters.items()}
-    return {"name": name, "description": "d", "parameters": {"type": "dict", "properties": properties, "required": list(required)}}
+    properties = {
+        key: {"type": spec, "description": "d"} if isinstance(spec, str) else spec for key, spec in parameters.items()
+    }
+    return {
+        "name": name,
+        "description": "d",
+        "parameters": {"type": "dict", "properties": properties, "required": list(required)},
+    }
 
 
 def listing(tag, item_tag):
@@ -25,7 +31,9 @@ def listing(tag, item_tag):
 
 def case(dataset, number, docs=None, accepted=None, **more):
     """A test case. Documents and answers that are not given as text are written as JSON."""
-    docs, accepted = (value if value is None or isinstance(value, str) else json.dumps(value) for value in (docs, accepted))
+    docs, accepted = (
+        value if value is None or isinstance(value, str) else json.dumps(value) for value in (docs, accepted)
+    )
     question = [[{"role": "user", "content": "What now?"}]]
     row = {"case_id": f"{dataset}_{number}", "dataset": dataset, "line_no": number, "question": question}
     return row | {"function_docs": docs, "accepted": accepted} | more
@@ -90,9 +98,21 @@ PYTHON_VALUES = (
     "[{'k': 2}, {'k': 1}]", "[{'j': 3}]", "g(a=1, b=h(c='é'))", "g(1,  2)", "rows[ 0 ]", "{2: 'a', 10: \"b'\"}",
 )
 PYTHON_REPLIES = (
-    "", "[]", "```\nm.f()\n```", "[m.f(1, n=1)]", "[m.f(n=2, x=100, n=1)]", "[M.f()]", "[m.f(), m.f()]", "[m.f(other=1)]",
+    "",
+    "[]",
+    "```\nm.f()\n```",
+    "[m.f(1, n=1)]",
+    "[m.f(n=2, x=100, n=1)]",
+    "[M.f()]",
+    "[m.f(), m.f()]",
+    "[m.f(other=1)]",
     "[m.f(n=1/0)]", "[m.f(n=2**3)]", "[m.f(n='a'+'b')]", "[m.f(n=a.b)]", "[m.f(n={1})]", "[m.f(n=b'x')]", "[m.f(**k)]",
-    "[m.f(n=lambda: 1)]", "[[m.f()]]", "[m.f(n=1)", "Sorry, I cannot.", "[m.f(n=" + "[" * 500 + "]" * 500 + ")]", "a\0b",
+    "[m.f(n=lambda: 1)]",
+    "[[m.f()]]",
+    "[m.f(n=1)",
+    "Sorry, I cannot.",
+    "[m.f(n=" + "[" * 500 + "]" * 500 + ")]",
+    "a\0b",
     "a<<function>>b<<function>> f() <<function>>\t<<function>>f()", "Error during inference:  odd ", 7, None, [],
 )
 JAVA_LITERALS = {
@@ -106,9 +126,11 @@ JAVA_LITERALS = {
     "Array:integer": {"new int[]{1, 2 ,x}": [1, 2, "x"], "new int[]{}": [], "{1}": "{1}"},
     "Array:String": {'new String[]{"a", "b,c"}': ['"a"', '"b', 'c"']},
     "ArrayList:String": {'new ArrayList<>(Arrays.asList("a", "é"))': ["a", "é"], "new ArrayList<String>()": []},
-    "ArrayList:long": {"new ArrayList<Long>() {{ add(1L); add(2); }}": [1, "2"], "x new ArrayList<>()": "x new ArrayList<>()"},
+    "ArrayList:long": {
+        "new ArrayList<Long>() {{ add(1L); add(2); }}": [1, "2"], "x new ArrayList<>()": "x new ArrayList<>()"
+    },
     "HashMap": {
-        'new HashMap<String, Object>() {{ put("b", 1L); put("a", "x y"); put("c", 2.5f); put("d", v); put("b", true); }}': {
+        'new HashMap<K, V>() {{ put("b", 1L); put("a", "x y"); put("c", 2.5f); put("d", v); put("b", true); }}': {
             "a": "x y", "b": True, "c": 2.5, "d": "v",
         },
         "new HashMap<>()": {},
@@ -123,14 +145,21 @@ JS_LITERALS = {
     "any": {"'a'": "'a'"},
     "array:integer": {" [1, 2, x] ": [1, 2, "x"], "new Array(3)": [3], "[]": [], "1, 2": "1, 2"},
     "array:array": {"[[1, 2.5], ['a', true], []]": [[1, 2.5], ["a", True], []], "new Array([x])": [["x"]]},
-    "dict": {"{b: 1, 'a': \"x, y\", c: [1, 'z'], d: \"2\"}": {"a": "x, y", "b": 1, "c": [1, "z"], "d": 2}, "{}": {}, "{a}": "{a}"},
+    "dict": {
+        "{b: 1, 'a': \"x, y\", c: [1, 'z'], d: \"2\"}": {"a": "x, y", "b": 1, "c": [1, "z"], "d": 2},
+        "{}": {},
+        "{a}": "{a}",
+    },
 }
 
 
 def _literal_case(dataset, literals):
     declared = {tag: listing(*tag.split(":")) if ":" in tag else tag for tag in literals}
     first = {tag: next(iter(values.values())) for tag, values in literals.items()}
-    accepted = {tag: [{k: [v] for k, v in value.items()} if isinstance(value, dict) else value, ""] for tag, value in first.items()}
+    accepted = {
+        tag: [{k: [v] for k, v in value.items()} if isinstance(value, dict) else value, ""]
+        for tag, value in first.items()
+    }
     return case(dataset, 9000001, [document("f", **declared)], [{"f": accepted}])
 
 
@@ -146,7 +175,9 @@ def _literal_writes(entry_id, literals):
 
 _NESTED = {"type": "dict", "description": "d", "properties": {"in": {"type": "float", "description": "d", "enum": [1]}}}
 _SLIPS = document(
-    "slips", ["from", "gone", "deep"], deep={"type": "dict", "description": "d", "properties": {"er": _NESTED}, "default": 1.0},
+    "slips",
+    ["from", "gone", "deep"],
+    deep={"type": "dict", "description": "d", "properties": {"er": _NESTED}, "default": 1.0},
     rows={"type": "array", "description": "d", "items": _NESTED, "enum": "x", "default": None}, bare=7, odd="Boolean",
     stray={"type": "any", "description": None, "items": {}, "enum": [1, "a"], "default": 1}, **{"from": "dict"},
 )
@@ -159,18 +190,33 @@ _TRUTH = [
 _CONVERSATIONS = (
     _TRUTH,
     [turn(["a()"], ["r"], '{"K": {"list": [1,2], "n": true}}'), turn(["c()", None]), turn(["b()"], ["s"], "broken")],
-    [turn(["b()", "a()"], ["r", "r"], '{"K": {"n": "1", "list": [2, 1]}}'), None, turn(["a()"], [], '{"K": {"d": {"y": null, "x": 1}}}')],
+    [
+        turn(["b()", "a()"], ["r", "r"], '{"K": {"n": "1", "list": [2, 1]}}'),
+        None,
+        turn(["a()"], [], '{"K": {"d": {"y": null, "x": 1}}}'),
+    ],
     [_TRUTH[0]],
     None,
 )
 _CHATS = ("It is 38.", "é38", "𝒜38", "138", "costs $5", "a$5 it is", "IT'S (Done)", "", "[f()]", 38)
+_MESSAGES = (("system", None), ("user", " a "), (None, "b"), (None, "c"), ("user", None), ("system", "d"))
+_NATIVE_REPLIES = (
+    [native("m_f", n=1)], [native("m.f", n=1)], [{"m_f": "[1]"}], [{"m_f": "[1]"}, {}], [{"m_f": {"n": 1}}], "text", [],
+    [{"m_f": '{"n": 2, "x": 1E2, "n": 1}', "other": 1}], [{"m_f": '{"n": NaN}'}],
+)
 
 EVAL_CASES = [
     *(
         case("simple_python", 9000100 + n, [document("m.f", **{name: spec})], [{"m.f": {name: [*values, ""]}}])
         for n, (name, (spec, values)) in enumerate(PYTHON_PARAMETERS.items())
     ),
-    case("simple_python", 9000001, [document("m.f", n="integer", x="float")], [{"m.f": {"n": [1], "x": [100, ""]}}], format_pos=9000),
+    case(
+        "simple_python",
+        9000001,
+        [document("m.f", n="integer", x="float")],
+        [{"m.f": {"n": [1], "x": [100, ""]}}],
+        format_pos=9000,
+    ),
     case("simple_python", 9000002, '[{"name": "f"}] trailing', [{"f": {}}]),
     case("simple_python", 9000003, [_SLIPS, 5, {"name": "f"}], [{"slips": {"from": [1.0], "deep": [{"in": [1]}]}}, 3]),
     case("parallel", 9000001, [document("f", ["n"], n="integer")], [{"f": {"n": [1, 2]}}, {"f": {"n": [1]}}]),
@@ -180,47 +226,53 @@ EVAL_CASES = [
     case("simple_javascript", 9000002, [document("f", options=_NESTED)]),
     case(
         "multi_turn_base", 9000001, replay_log=_TRUTH, involved_classes=["OddKit", None, "Unknown", "OddKit"],
-        missed_function=[{"turn": 2, "names": ["a"]}, None, {"turn": None, "names": ["a"]}, {"turn": 1, "names": [None, "a"]}],
+        missed_function=[
+            {"turn": 2, "names": ["a"]}, None, {"turn": None, "names": ["a"]}, {"turn": 1, "names": [None, "a"]}
+        ],
     ),
     case("multi_turn_base", 9000002),
     case("web_search", 9000001, accepted=["38", "$5", 'it"s done', 138], question=[]),
     case("memory", 9000001, accepted="broken", question=[None, []]),
     case("memory_prereq", 9000001),
-    case(
-        "irrelevance", 9000001, [],
-        question=[[None, {"role": "system", "content": None}, {"role": "user", "content": " a "}, {"role": None, "content": "b"},
-                   {"role": None, "content": "c"}, {"role": "user", "content": None}, {"role": "system", "content": "d"}]],
-    ),
+    case("irrelevance", 9000001, [], question=[[None, *({"role": r, "content": text} for r, text in _MESSAGES)]]),
 ]
 
 MODEL_RESULTS = [
     *(
         written
         for n, name in enumerate(PYTHON_PARAMETERS)
-        for written in _with_own_model(f"simple_python_{9000100 + n}", [f"m.f({name}={value})" for value in PYTHON_VALUES])
+        for written in _with_own_model(
+            f"simple_python_{9000100 + n}", [f"m.f({name}={value})" for value in PYTHON_VALUES]
+        )
     ),
     *_with_own_model("simple_python_9000001", PYTHON_REPLIES),
+    *_with_own_model("simple_python_9000001", _NATIVE_REPLIES, is_native=True),
+    *_with_own_model("simple_python_9000002", ["[f()]"]),
     *_with_own_model(
-        "simple_python_9000001",
-        [[native("m_f", n=1)], [native("m.f", n=1)], [{"m_f": "[1]"}], [{"m_f": "[1]"}, {}], [{"m_f": {"n": 1}}], "text", [],
-         [{"m_f": '{"n": 2, "x": 1E2, "n": 1}', "other": 1}], [{"m_f": '{"n": NaN}'}]],
-        is_native=True,
+        "parallel_9000001", ["f(n=1), f(n=2)", "f(n=2), f(n=1)", "f(n=3), f(n=1)", "f(n=1)", "f(), f(n=1)"]
     ),
-    *_with_own_model("simple_python_9000002", ["[f()]"]),
-    *_with_own_model("parallel_9000001", ["f(n=1), f(n=2)", "f(n=2), f(n=1)", "f(n=3), f(n=1)", "f(n=1)", "f(), f(n=1)"]),
     *_with_own_model("parallel_9000002", ["f(), unknown()"]),
     *_literal_writes("simple_java_9000001", JAVA_LITERALS),
     *_literal_writes("simple_javascript_9000001", JS_LITERALS),
-    *(write(f"odd/text-{n}", "multi_turn_base_9000001", [[]] * 4, inference_log=log) for n, log in enumerate(_CONVERSATIONS)),
+    *(
+        write(f"odd/text-{n}", "multi_turn_base_9000001", [[]] * 4, inference_log=log)
+        for n, log in enumerate(_CONVERSATIONS)
+    ),
     *_with_own_model("multi_turn_base_9000002", [[], [[]], {}]),
-    *_with_own_model("web_search_base_9000001", [*([["early 38", chat, "[f()]"]] for chat in _CHATS), [[]], [[], []], ["38"]]),
+    *_with_own_model(
+        "web_search_base_9000001", [*([["early 38", chat, "[f()]"]] for chat in _CHATS), [[]], [[], []], ["38"]]
+    ),
     *_with_own_model("memory_kv_9000001", [[["38"]]]),
     *(write("odd/text-0", entry_id, "x") for entry_id in ("plain", "_1", "a b=%/c_1:x_2", "memory_kv_prereq_prereq_1")),
     write("odd/text-0", "irrelevance_9000001", "Error during inference: first", 5),
-    write("odd/text-0", "irrelevance_9000001", "Error during inference: tied", 5, latency="[[1, 0, true, \"2\", [3]], []]"),
+    write(
+        "odd/text-0", "irrelevance_9000001", "Error during inference: tied", 5, latency="[[1, 0, true, \"2\", [3]], []]"
+    ),
     write("odd/text-0", "irrelevance_9000001", "[f()]", 4),
     write("odd/text-1", "irrelevance_9000001", "", result='"cut', latency="[[1], 2]", input_token_count=" 1e2 "),
-    write("odd/native-0", "irrelevance_9000001", [], latency='"3"', input_token_count="5", output_token_count="[[-2.5]]"),
+    write(
+        "odd/native-0", "irrelevance_9000001", [], latency='"3"', input_token_count="5", output_token_count="[[-2.5]]"
+    ),
 ]
 
 _PARTS = {"models": ["m:1"], "tools": ["t1"], "frameworks": [None, "f"], "tool_categories": [None]}
@@ -231,16 +283,25 @@ BATTLES = [
     battle("alone", "alone", user_id=900, likes=5),
     battle(None, "a"),
     battle("a", "b", "Tied up"),
-    battle(agent("p", ["Odd", None, "Odd"], **_PARTS), agent("q", [None, "Odd", "Other"], models=["m:2"], tools=["t2"], tool_categories=[None])),
+    battle(
+        agent("p", ["Odd", None, "Odd"], **_PARTS),
+        agent("q", [None, "Odd", "Other"], models=["m:2"], tools=["t2"], tool_categories=[None]),
+    ),
 ]
 
 MEMORY_OPS = [
-    *(operation("add", mem_key=key, text="v") for key in ("b_a", "a", "a", "A", "a\n", "a_", None, "a_a_1", "c", "d", "e", "f", "g")),
+    *(
+        operation("add", mem_key=key, text="v")
+        for key in ("b_a", "a", "a", "A", "a\n", "a_", None, "a_a_1", "c", "d", "e", "f", "g")
+    ),
     operation("replace", mem_key="b_a", text="🙂" * 300),
     operation("replace", mem_key="a", text="x" * 301),
     operation("search", text="A a_z\tb"),
     operation("search"),
-    *(operation("add", "vector", text="v", embedding=vector) for vector in ([1, 0], [1, 0], [NAN, 1], [None, 1], [], None, [1])),
+    *(
+        operation("add", "vector", text="v", embedding=vector)
+        for vector in ([1, 0], [1, 0], [NAN, 1], [None, 1], [], None, [1])
+    ),
     operation("add", "vector", text="x" * 301),
     operation("replace", "vector"),
     *(operation("search", "vector", embedding=vector) for vector in ([2, 1], [INF, 0], [], None)),
@@ -248,43 +309,84 @@ MEMORY_OPS = [
 ]
 
 _CALLS = (
-    "f('a, b', k=g(1, 2), other=\"q\")", "f('a')", "f('a')", "é.load(model='')", "x = h(model='m', n='1')", "f()", "broken(",
+    "f('a, b', k=g(1, 2), other=\"q\")",
+    "f('a')",
+    "f('a')",
+    "é.load(model='')",
+    "x = h(model='m', n='1')",
+    "f()",
+    "broken(",
     *(f"task('shared', model='org/model-number-{n}')" for n in range(12)),
 )
 _VECTORS = ([1, 0], [3, 0], [0, 0], [NAN, 1], [None, 1], [], None, [1, 1, 1], [-1, 0.5])
 API_DOCS = [
     *(
-        {"api_id": next(_ids), "hub": hub, "record": json.dumps({"api_call": call, "domain": "Odd", "api_name": "w " * 21})}
+        {
+            "api_id": next(_ids),
+            "hub": hub,
+            "record": json.dumps({"api_call": call, "domain": "Odd", "api_name": "w " * 21}),
+        }
         for hub, call in product(("odd", "layerbay", "netdepot"), _CALLS)
     ),
     *({"api_id": next(_ids), "hub": "tiny", "record": "a  b", "embedding": vector} for vector in _VECTORS),
-    *({"api_id": next(_ids), "hub": "odd", "record": record} for record in ("", "[1]", '{"domain": 1} x', '{"domain": 1, "domain": "Last"}')),
+    *(
+        {"api_id": next(_ids), "hub": "odd", "record": record}
+        for record in ("", "[1]", '{"domain": 1} x', '{"domain": 1, "domain": "Last"}')
+    ),
 ]
 
-_FLOW = [{"name": "a", "relation": "r", "parents": ["b", None]}, None, {"name": None, "relation": None, "parents": None}]
-_REFS = [{"code": "if a a a b", "tree": "(a (b) (c (d))) ) (e) ((f)", "flow": _FLOW * 2}, None, {"code": "", "tree": "(e)", "flow": _FLOW}]
+_FLOW = [
+    {"name": "a", "relation": "r", "parents": ["b", None]}, None, {"name": None, "relation": None, "parents": None}
+]
+_REFS = [
+    {"code": "if a a a b", "tree": "(a (b) (c (d))) ) (e) ((f)", "flow": _FLOW * 2},
+    None,
+    {"code": "", "tree": "(e)", "flow": _FLOW},
+]
 API_QUESTIONS = [
-    *({"question_id": 800_000_000 + n, "hub": hub, "text": "", "domain": "Odd", "refs": _REFS} for n, hub in enumerate(("odd", "layerbay", "netdepot", "empty"))),
+    *(
+        {"question_id": 800_000_000 + n, "hub": hub, "text": "", "domain": "Odd", "refs": _REFS}
+        for n, hub in enumerate(("odd", "layerbay", "netdepot", "empty"))
+    ),
     *({"question_id": next(_ids), "hub": "tiny", "text": "b a a", "embedding": vector} for vector in _VECTORS),
 ]
 _REPLIES = (
-    "api_call: f('a, b', k=g(1, 2), other=\"q\") api_provider: )", "api_call: xf('a')", "api_call f('a')", "api_call:f('a')",
+    "api_call: f('a, b', k=g(1, 2), other=\"q\") api_provider: )",
+    "api_call: xf('a')",
+    "api_call f('a')",
+    "api_call:f('a')",
     "api_call: f('a'", "f('a')", "api_call: é.load()", "api_call: x = h('m', n='1')", "api_call", None,
     "api_call: task('shared', 'org/model-number-11')", "api_call: task('org/model-number-3')",
 )
 _PROGRAMS = ("", "a", "z", "a a", "if a a a a b", "a // b 'c // d' /* e\n*/ \n \n it's /* open", '"a\\"//b"/**/#c//')
 API_RESPONSES = [
-    *({"response_id": next(_ids), "model": "odd", "question_id": 800_000_000 + n, "text": text} for n, text in product(range(4), _REPLIES)),
     *(
-        {"response_id": next(_ids), "model": f"odd-{n}", "question_id": 800_000_000, "code": code, "tree": "((c (d)) (e) ERRORERROR", "flow": _FLOW[:n]}
+        {"response_id": next(_ids), "model": "odd", "question_id": 800_000_000 + n, "text": text}
+        for n, text in product(range(4), _REPLIES)
+    ),
+    *(
+        {
+            "response_id": next(_ids),
+            "model": f"odd-{n}",
+            "question_id": 800_000_000,
+            "code": code,
+            "tree": "((c (d)) (e) ERRORERROR",
+            "flow": _FLOW[:n],
+        }
         for n, code in enumerate(_PROGRAMS)
     ),
 ]
 
 _REPLY = {
     "questions": "1. What is é?!\r\n---\n\n2) x 22\nsame\nsame\nunanswered",
-    "answers": [{"cot_answer": "a <ANSWER>: b <ANSWER>:  c ", "model_answer": ""}, None, None, {"cot_answer": "", "error": ""},
-                {"cot_answer": " ", "model_answer": "x", "error": "e"}, None],
+    "answers": [
+        {"cot_answer": "a <ANSWER>: b <ANSWER>:  c ", "model_answer": ""},
+        None,
+        None,
+        {"cot_answer": "", "error": ""},
+        {"cot_answer": " ", "model_answer": "x", "error": "e"},
+        None,
+    ],
     "started_at": at(2),
     "ended_at": at(1),
 }
@@ -292,7 +394,12 @@ SOURCE_DOCS = [
     {"doc_id": next(_ids), "path": "odd", "doctype": doctype, "content": content, "replies": [_REPLY, None, _REPLY],
      "sentence_vectors": [[1, 0], [0, 1], [0, 0], None, [1], [1, 0], [NAN, 0], [1, 0], [-1, 0]]}
     for doctype, content in (
-        ("txt", "🙂\n" * 600), ("txt", "One.  Two?\nThree! " * 90), ("txt", ""), ("txt", None), ("txt", " "), ("api", "x" * 600),
+        ("txt", "🙂\n" * 600),
+        ("txt", "One.  Two?\nThree! " * 90),
+        ("txt", ""),
+        ("txt", None),
+        ("txt", " "),
+        ("api", "x" * 600),
         ("json", '{"text": 5}'), ("json", '{"text": "a"} b'), ("json", '{"text": "a\\u00e9"}'), ("pdf", "x"),
     )
 ]
@@ -300,8 +407,14 @@ SOURCE_DOCS = [
 PAGES = [
     {"page_id": next(_ids), "url": url, "html": html}
     for url, html in (
-        ("http://odd.example", '<P title="a>b">1 < 2 &amp;&nbsp;</P><SCRIPT>"</p><!--"</SCRIPT >x<!-- <b> -->y&#233;<br/> '),
-        ("https://odd.example", "<style>p{}</style>"), ("https://odd.example", None), ("HTTP://odd.example", "x"), (None, "x"),
+        (
+            "http://odd.example",
+            '<P title="a>b">1 < 2 &amp;&nbsp;</P><SCRIPT>"</p><!--"</SCRIPT >x<!-- <b> -->y&#233;<br/> ',
+        ),
+        ("https://odd.example", "<style>p{}</style>"),
+        ("https://odd.example", None),
+        ("HTTP://odd.example", "x"),
+        (None, "x"),
     )
 ]
 
@@ -310,7 +423,9 @@ ODD_ROWS = {
         *(model(f"odd/text-{n}") for n in range(len(PYTHON_VALUES))),
         *(model(f"odd/native-{n}", native=True, input_price=1.0, output_price=2.0) for n in range(len(PYTHON_VALUES))),
     ],
-    "toolkit_docs": [{"class_name": "OddKit", "line_no": n, "doc": doc} for n, doc in ((2, '{"name": "a"}'), (1, "broken"))],
+    "toolkit_docs": [
+        {"class_name": "OddKit", "line_no": n, "doc": doc} for n, doc in ((2, '{"name": "a"}'), (1, "broken"))
+    ],
     "eval_cases": EVAL_CASES,
     "model_results": MODEL_RESULTS,
     "battles": BATTLES * 2,

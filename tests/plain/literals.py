@@ -19,7 +19,9 @@ def java(text, tag, item_tag=None):
         return numbers[tag][1](text.rstrip("lLfF"))
     if tag == "Array" and (found := re.fullmatch(r"new \w+\[\]\{(.*)\}", text)):
         return [java(item, item_tag) for item in _pieces(found[1])]
-    if tag == "ArrayList" and (found := re.fullmatch(r"new ArrayList<\w*>\((?:Arrays\.asList\((.*)\)\)|\)( \{\{.*\}\})?)", text)):
+    if tag == "ArrayList" and (
+        found := re.fullmatch(r"new ArrayList<\w*>\((?:Arrays\.asList\((.*)\)\)|\)( \{\{.*\}\})?)", text)
+    ):
         found = _pieces(found[1] or ",".join(re.findall(r"add\((.*?)\);", text)))
         return [item[1:-1] if item_tag in ("String", "char") else java(item, item_tag) for item in found]
     if tag == "HashMap" and re.fullmatch(r"new HashMap<.*?>\(\)( \{\{.*\}\})?", text):

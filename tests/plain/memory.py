@@ -16,7 +16,13 @@ def _key_scores(search, held):
     for age, (name, tokens) in enumerate(zip(held, keys)):
         damping = 1.5 * (0.25 + 0.75 * len(tokens) * len(keys) / sum(map(len, keys)))
         terms = [(sum(word in key for key in keys), tokens.count(word)) for word in _tokens(search["text"])]
-        yield age, (name, sum((math.log((len(keys) + 1) / df) * (1 + 2.5 * tf / (tf + damping)) for df, tf in terms if df), 0.0))
+        yield (
+            age,
+            (
+                name,
+                sum((math.log((len(keys) + 1) / df) * (1 + 2.5 * tf / (tf + damping)) for df, tf in terms if df), 0.0),
+            ),
+        )
 
 
 def _vector_scores(search, held):
@@ -41,7 +47,9 @@ class Stores:
                 best = sorted(scored, key=lambda hit: (-round(hit[1][-1], 9), hit[0]))[:5]
                 self.hits[op["backend"]] += [(op["op_id"], rank, *hit) for rank, (_, hit) in enumerate(best, 1)]
         self.contents = [
-            (*store, str(entry), op["text"] or "", op["op_id"]) for store, held in self.held.items() for entry, op in held.items()
+            (*store, str(entry), op["text"] or "", op["op_id"])
+            for store, held in self.held.items()
+            for entry, op in held.items()
         ]
 
     def _change(self, store, op):

@@ -31,7 +31,11 @@ def matched(data, writes=None):
     models = {row["model"]: row for row in data["model_registry"]}
     scored = {entry["entry_id"]: entry for entry in entries(data["eval_cases"]) if "prereq" not in entry["category"]}
     results = current(data["model_results"] if writes is None else writes)
-    return [Reply(row, scored[entry], models[model]) for (model, entry), row in results.items() if model in models and entry in scored]
+    return [
+        Reply(row, scored[entry], models[model])
+        for (model, entry), row in results.items()
+        if model in models and entry in scored
+    ]
 
 
 def _kind_for(tag):
@@ -59,8 +63,16 @@ def _value_fault(value, option, kind, item_kind):
     if kind is list:
         option = [] if option == "" else option
         if item_kind is not dict:
-            return None if isinstance(option, list) and list(map(_loose, value)) == list(map(_loose, option)) else "list/tuple"
-        return next(filter(None, map(_dict_fault, value, option)), None) if len(value) == len(option) else "list_dict_count"
+            return (
+                None
+                if isinstance(option, list) and list(map(_loose, value)) == list(map(_loose, option))
+                else "list/tuple"
+            )
+        return (
+            next(filter(None, map(_dict_fault, value, option)), None)
+            if len(value) == len(option)
+            else "list_dict_count"
+        )
     if kind is str:
         return None if _loose(value) == _loose(option) else "string"
     return _dict_fault(value, option) if kind is dict else None if value == option else "others"
@@ -102,7 +114,9 @@ class Reply:
         value = self.convert(value, tag, item_tag) if self.convert else value
         if type(value) not in (kind, _sample(options)) and (self.convert or (type(value), kind) != (int, float)):
             return variable, "type_error:simple"
-        if kind is type(value) is list and all(type(o) is list and {*map(type, value)} - {item_kind, _sample(o)} for o in options):
+        if kind is type(value) is list and all(
+            type(o) is list and {*map(type, value)} - {item_kind, _sample(o)} for o in options
+        ):
             return variable, "type_error:nested"
         tried = [option for option in options if variable or kind is not dict or option != ""] or [None]
         faults = [_value_fault(value, option, None if variable else kind, item_kind) for option in tried]
@@ -135,7 +149,9 @@ class Reply:
 
     def single(self):
         """The error of a reply that should hold one call."""
-        return (self._unfit(self.answers[:1]) or next(filter(None, self._faults(self.calls[0], self.answers[0])), None),)
+        return (
+            self._unfit(self.answers[:1]) or next(filter(None, self._faults(self.calls[0], self.answers[0])), None),
+        )
 
     def parallel(self):
         """The error, the first unmatched answer, and whether the calls are also in order."""
@@ -161,8 +177,13 @@ class Reply:
         message = [None, *(step for step in self.value[0] if not read_calls(step, self.syntax)[1])][-1]
         if not part(message, of=str):
             return "no_last_message", None
-        text, *answers = (_loose(v, ",./-_*^()") for v in [message, *items(self.entry["accepted"])] if isinstance(v, str))
-        return None if any(re.search(rf"\b{re.escape(answer)}\b", text) for answer in answers) else "answer_not_found", message
+        text, *answers = (
+            _loose(v, ",./-_*^()") for v in [message, *items(self.entry["accepted"])] if isinstance(v, str)
+        )
+        return (
+            None if any(re.search(rf"\b{re.escape(answer)}\b", text) for answer in answers) else "answer_not_found",
+            message,
+        )
 
     @property
     def structure_error(self):
@@ -201,7 +222,12 @@ class Reply:
     def method_order(self, turn):
         """How many methods are expected so far, and how many of them came in order."""
         expected, called = (
-            [call.split("(")[0] for earlier in range(turn + 1) for call in self.logged("calls", earlier)[side] if call is not None]
+            [
+                call.split("(")[0]
+                for earlier in range(turn + 1)
+                for call in self.logged("calls", earlier)[side]
+                if call is not None
+            ]
             for side in (0, 1)
         )
         remaining = iter(called)
@@ -244,10 +270,14 @@ def tree(scores, sizes):
 
     def node(name, children=(), weights=None):
         if not children:
-            return nodes.setdefault(name, (scores[name][2], scores[name][1], True) if name in scores else (0.0, sizes[name], False))
+            return nodes.setdefault(
+                name, (scores[name][2], scores[name][1], True) if name in scores else (0.0, sizes[name], False)
+            )
         accuracies, counts, complete = zip(*map(node, children))
         weights = counts if weights == "count" else weights or [1] * len(counts)
-        nodes[name] = (sum(a * w for a, w in zip(accuracies, weights)) / (sum(weights) or 1), sum(counts), all(complete))
+        nodes[name] = (
+            sum(a * w for a, w in zip(accuracies, weights)) / (sum(weights) or 1), sum(counts), all(complete)
+        )
         return nodes[name]
 
     node("simple", ["simple_python", "simple_java", "simple_javascript"])

@@ -7,7 +7,10 @@ from itertools import product
 from tests.support import grouped
 
 FORMATS = [
-    *((*first, "plaintext", "classic") for first in product(["python", "json", "verbose_xml", "concise_xml"], [True, False], ["python", "xml", "json"])),
+    *(
+        (*first, "plaintext", "classic")
+        for first in product(["python", "json", "verbose_xml", "concise_xml"], [True, False], ["python", "xml", "json"])
+    ),
     ("python", False, "json", "markdown", "classic"),
     ("python", False, "json", "plaintext", "experimental"),
 ]
@@ -45,12 +48,20 @@ def entries(cases):
         }.get(dataset, [dataset])
         for name in names:
             entry_id = case["case_id"].replace(dataset, name, 1)
-            yield case | {"entry_id": entry_id, "category": name, "index": case["line_no"], "format": None, "config": None}
+            yield case | {
+                "entry_id": entry_id, "category": name, "index": case["line_no"], "format": None, "config": None
+            }
         for number, settings in enumerate(FORMATS if case["format_pos"] is not None else []):
             index = 26 * case["format_pos"] + number
             config = "ret_fmt={}&tool_call_tag={}&func_doc_fmt={}&prompt_fmt={}&style={}".format(*settings)
             entry_id = f"format_sensitivity_{index}:{config}:{case['case_id']}"
-            yield case | {"entry_id": entry_id, "category": "format_sensitivity", "index": index, "format": settings, "config": config}
+            yield case | {
+                "entry_id": entry_id,
+                "category": "format_sensitivity",
+                "index": index,
+                "format": settings,
+                "config": config,
+            }
 
 
 def dependencies(entry, by_category):
@@ -58,7 +69,11 @@ def dependencies(entry, by_category):
     if entry["dataset"] not in ("memory", "memory_prereq") or entry["scenario"] is None:
         return []
     chain = by_category.get(entry["category"].removesuffix("_prereq") + "_prereq", [])
-    ids = [e["entry_id"] for e in sorted(chain, key=lambda e: (e["line_no"], e["case_id"])) if e["scenario"] == entry["scenario"]]
+    ids = [
+        e["entry_id"]
+        for e in sorted(chain, key=lambda e: (e["line_no"], e["case_id"]))
+        if e["scenario"] == entry["scenario"]
+    ]
     return ids[: ids.index(entry["entry_id"])] if entry["dataset"] == "memory_prereq" else ids
 
 
@@ -70,10 +85,16 @@ def classes(entry):
 
 def plan(data):
     """The rows of a run plan."""
-    done, everything = {(row["model"], row["entry_id"]) for row in data["model_results"]}, list(entries(data["eval_cases"]))
+    done, everything = (
+        {(row["model"], row["entry_id"]) for row in data["model_results"]}, list(entries(data["eval_cases"]))
+    )
     ranks = (("prereq", 0), ("web_search", 1), ("multi_turn", 3), ("memory", 4), ("", 2))
     for model in data["model_registry"]:
-        pending = [e for e in everything if (model["model"], e["entry_id"]) not in done and not (model["is_fc_model"] and e["format"])]
+        pending = [
+            e
+            for e in everything
+            if (model["model"], e["entry_id"]) not in done and not (model["is_fc_model"] and e["format"])
+        ]
         by_category = grouped(pending, lambda e: e["category"])
         kept = [
             (next(rank for word, rank in ranks if word in e["category"]), e["category"], e["index"], e["entry_id"], e)
@@ -84,7 +105,16 @@ def plan(data):
             yield model["model"], entry_id, category, priority, number, dependencies(entry, by_category)
 
 
-_TYPES = {"boolean": bool, "array": list, "tuple": list, "string": str, "integer": int, "float": float, "dict": dict, "any": None}
+_TYPES = {
+    "boolean": bool,
+    "array": list,
+    "tuple": list,
+    "string": str,
+    "integer": int,
+    "float": float,
+    "dict": dict,
+    "any": None,
+}
 
 
 def _lint_parameters(properties, required, prefix=""):
@@ -95,11 +125,17 @@ def _lint_parameters(properties, required, prefix=""):
         elif tag not in _TYPES:
             broken["bad_type"] = True
         else:
-            misfits = [tag != "any" and type(v) is not _TYPES[tag] for v in [spec.get("default"), *(part(spec, "enum", of=list) or [])]]
+            misfits = [
+                tag != "any" and type(v) is not _TYPES[tag]
+                for v in [spec.get("default"), *(part(spec, "enum", of=list) or [])]
+            ]
             broken |= {
                 "needs_items": _TYPES[tag] is list and part(spec, "items", "type", of=str) not in _TYPES,
-                "needs_properties": tag == "dict" and "properties" not in spec and not part(spec, "additionalProperties", "type"),
-                "stray_field": ("items" in spec and _TYPES[tag] is not list) or ("properties" in spec and tag != "dict"),
+                "needs_properties": tag == "dict"
+                and "properties" not in spec
+                and not part(spec, "additionalProperties", "type"),
+                "stray_field": ("items" in spec and _TYPES[tag] is not list)
+                or ("properties" in spec and tag != "dict"),
                 "bad_enum": "enum" in spec and (not isinstance(spec["enum"], list) or any(misfits[1:])),
                 "bad_default": spec.get("default") is not None and misfits[0],
                 "required_with_default": not prefix and name in required and "default" in spec,
@@ -117,7 +153,10 @@ def lint(doc):
         return {("", "fields")}
     if set(doc["parameters"]) != {"type", "properties", "required"}:
         return {("", "fields")}
-    return {*_lint_parameters(properties, required), *((name, "unknown_required") for name in required if name not in properties)}
+    return {
+        *_lint_parameters(properties, required),
+        *((name, "unknown_required") for name in required if name not in properties),
+    }
 
 
 _SCHEMA_TYPES = {
@@ -150,7 +189,9 @@ def hinted(dataset, doc, spec):
     tag, text = spec.get("type"), spec.get("description") or ""
     if language is None:
         return function, tag, text
-    what = f"parameter can be of any type of {language} object" if tag == "any" else f"is {language} {tag} type parameter"
+    what = (
+        f"parameter can be of any type of {language} object" if tag == "any" else f"is {language} {tag} type parameter"
+    )
     text += f" This {what} in string representation."
     if (language, tag) in (("Java", "Array"), ("Java", "ArrayList"), ("JavaScript", "array")):
         text += f" The list elements are of type {spec['items']['type']}; they are not in string representation."

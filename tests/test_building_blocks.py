@@ -24,16 +24,27 @@ from tests.support import assert_same, grouped, read_jsonl
 def test_ranks_totals_and_quantiles(spark, limit_task_rows, task_rows):
     limit_task_rows(task_rows)
     draw = random.Random(0)
-    rows = [(draw.choice(["hot"] * 6 + ["a", "b", f"lone-{n}"]), n, draw.choice([0, draw.randrange(50)])) for n in range(400)]
+    rows = [
+        (draw.choice(["hot"] * 6 + ["a", "b", f"lone-{n}"]), n, draw.choice([0, draw.randrange(50)]))
+        for n in range(400)
+    ]
     table, groups = small_table(spark, rows, "key string, id int, size int"), grouped(rows, lambda row: row[0])
     assert_same(
         ranked(table, ["key"], by_size=[F.desc("size"), "id"], by_id=["id"]),
-        [(*row, sorted(own, key=lambda r: -r[2]).index(row) + 1, n) for own in groups.values() for n, row in enumerate(own, 1)],
+        [
+            (*row, sorted(own, key=lambda r: -r[2]).index(row) + 1, n)
+            for own in groups.values()
+            for n, row in enumerate(own, 1)
+        ],
     )
     sizes = {key: [row[2] for row in own] for key, own in groups.items()}
     assert_same(
         running_total(table, "size", ["id"], ["key"]),
-        [(*row, so_far, sum(sizes[key])) for key, own in groups.items() for row, so_far in zip(own, accumulate(sizes[key]))],
+        [
+            (*row, so_far, sum(sizes[key]))
+            for key, own in groups.items()
+            for row, so_far in zip(own, accumulate(sizes[key]))
+        ],
     )
     assert_same(
         exact_quantiles(table, "size", ["key"], {"median": 0.5, "p95": 0.95}),
@@ -43,15 +54,17 @@ def test_ranks_totals_and_quantiles(spark, limit_task_rows, task_rows):
 
 def test_passes_over_many_partitions_merge_in_two_stages(spark, monkeypatch):
     monkeypatch.setattr("callgauge.operators.passes._COLLECTED_DIRECTLY", 2)
-    assert Passes(spark.range(0, 100, 1, 5)).run(lambda batch: [len(batch), batch["id"].to_numpy().sum()]) == [100, 4950]
+    assert (
+        Passes(spark.range(0, 100, 1, 5)).run(lambda batch: [len(batch), batch["id"].to_numpy().sum()]) == [100, 4950]
+    )
 
 
 def test_keyed_table_merges_its_versions(spark, out):
     table = KeyedTable(spark, out, "key int, value int", ["key"], merge_after=2)
     for version in (1, 2, 3, 3, 4):
-        table.upsert(small_table(spark, [(0, version), (version, version)], table.schema), version)
-    assert_same(table.read(), [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)])
-    assert_same(table.read(before=3), [(0, 2), (1, 1), (2, 2)])
+        table.upsert(small_table(spark, [(None, version), (version, version)], table.schema), version)
+    assert_same(table.read(), [(None, 4), (1, 1), (2, 2), (3, 3), (4, 4)])
+    assert_same(table.read(before=3), [(None, 2), (1, 1), (2, 2)])
     assert (len(table.versions.committed()), len(table.versions.live_parts())) == (4, 2)
 
 
@@ -64,18 +77,25 @@ def test_json_is_parsed_strictly_and_compared_like_python_values(spark):
     ]
     broken = ["", "1 2", "1,2", "[1]]", '{"a": 1} x', '{"a": 1', "'a'", "NaN", "01", None]
     table = small_table(spark, [[text] for text in good + broken], "text string").withColumn("value", J.parse("text"))
-    found = {text: rest for text, *rest in table.select("text", J.kind(F.col("value")), J.equality_key(F.col("value"))).collect()}
+    found = {
+        text: rest
+        for text, *rest in table.select("text", J.kind(F.col("value")), J.equality_key(F.col("value"))).collect()
+    }
     assert all(found[text] == [None, None] for text in broken)
     kinds = {int: "integer", float: "float", bool: "boolean", str: "string", list: "list", dict: "dict"}
     for text in good:
         assert found[text][0] == kinds.get(type(json.loads(text)), "null")
-        assert [o for o in good if found[o][1] == found[text][1]] == [o for o in good if json.loads(o) == json.loads(text)]
+        assert (
+            [o for o in good if found[o][1] == found[text][1]] == [o for o in good if json.loads(o) == json.loads(text)]
+        )
 
 
 def test_tables_read_the_same_from_csv_and_nested_json(spark, data, tmp_path):
     tasks = [task for task in data["agent_tasks"] if task["tool_names"] != "" and task["query"]]
     pd.DataFrame(tasks).to_csv(tmp_path / "agent_tasks.csv", index=False)
-    (tmp_path / "battles.json").write_text(json.dumps(data["battles"], indent=1, default=lambda moment: moment.isoformat()))
+    (tmp_path / "battles.json").write_text(
+        json.dumps(data["battles"], indent=1, default=lambda moment: moment.isoformat())
+    )
     assert_same(load(spark, str(tmp_path), "agent_tasks"), tasks)
     assert_same(load(spark, str(tmp_path), "battles"), data["battles"])
     with pytest.raises(FileNotFoundError, match="no table pages"):

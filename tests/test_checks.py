@@ -29,7 +29,9 @@ def described(value):
 @pytest.mark.parametrize("syntax", ["native", "python", "json", "xml"])
 def test_decoding(spark, data, replies, syntax):
     def typed(found):
-        return found and [(name, [(param, *described(value)) for param, value in given.items()]) for name, given in found]
+        return (
+            found and [(name, [(param, *described(value)) for param, value in given.items()]) for name, given in found]
+        )
 
     expected = [(*r.key, r.status, typed(r.calls)) for r in replies if r.single_turn and r.syntax.endswith(syntax)]
     assert_same(getattr(checks, f"decode_{syntax}_calls")(spark, data.path), expected)
@@ -38,7 +40,9 @@ def test_decoding(spark, data, replies, syntax):
 def test_values_that_utf8_or_json_cannot_hold_do_not_stop_decoding(spark):
     # Made-up replies: half of a surrogate pair, and a product with too many digits to print.
     texts = [r"f(a='\ud800')", f"f(a={'9' * 4000}*{'9' * 4000})"]
-    rows = small_table(spark, [(json.dumps(text), "python", False) for text in texts], "result string, syntax string, tagged boolean")
+    rows = small_table(
+        spark, [(json.dumps(text), "python", False) for text in texts], "result string, syntax string, tagged boolean"
+    )
     decoded = rows.select(calls.decode(*rows.columns)["status"], calls.render(*rows.columns)).collect()
     assert [tuple(row) for row in decoded] == [("ok", [texts[0]]), ("failed", [])]
 
@@ -61,7 +65,10 @@ def test_literals_are_read_as_their_declared_type(spark, data, replies, convert,
 
 
 def test_rendered_calls_read_back_as_the_same_calls(spark, data, replies):
-    rendered = {(r["model"], r["entry_id"], r["call_no"]): r["call_text"] for r in records(checks.render_call_strings(spark, data.path))}
+    rendered = {
+        (r["model"], r["entry_id"], r["call_no"]): r["call_text"]
+        for r in records(checks.render_call_strings(spark, data.path))
+    }
     decoded = {(*reply.key, number): call for reply in replies for number, call in enumerate(reply.calls or [])}
     assert rendered.keys() == decoded.keys()
     for key, (name, given) in decoded.items():
@@ -83,8 +90,12 @@ def test_delimited_calls(spark, data):
 def test_argument_types_and_values(spark, data, replies):
     found = [(*reply.key, *argument) for reply in replies for argument in reply.arguments()]
     mistyped = {row for row in found if (row[-1] or "").startswith("type_error")}
-    assert_same(checks.check_argument_types(spark, data.path), [row if row in mistyped else (*row[:-1], None) for row in found])
-    assert_same(checks.check_argument_values(spark, data.path), [(*row[:-2], row[-1]) for row in found if row not in mistyped])
+    assert_same(
+        checks.check_argument_types(spark, data.path), [row if row in mistyped else (*row[:-1], None) for row in found]
+    )
+    assert_same(
+        checks.check_argument_values(spark, data.path), [(*row[:-2], row[-1]) for row in found if row not in mistyped]
+    )
 
 
 @pytest.mark.parametrize(
@@ -127,5 +138,7 @@ def test_unwanted_calls(spark, data, replies):
     expected = []
     for reply in replies:
         if idle := {turn: len(reply.logged("calls", turn)[1]) for turn in reply.turns(active=False)}:
-            expected.append((*reply.key, len(idle), sum(idle.values()), next(filter(idle.get, idle), None), not any(idle.values())))
+            expected.append(
+                (*reply.key, len(idle), sum(idle.values()), next(filter(idle.get, idle), None), not any(idle.values()))
+            )
     assert_same(checks.turn_unwanted_calls(spark, data.path), expected)

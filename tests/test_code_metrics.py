@@ -6,7 +6,6 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
-import pytest
 
 from callgauge.functions.text import PYTHON_KEYWORDS
 from callgauge.plans import code_metrics
@@ -15,9 +14,16 @@ from tests.support import assert_same, grouped, newest_version, once, read_jsonl
 
 def pairs(data, field):
     """Each response that has the field, its value, and the values of its question's references."""
-    refs = {q["question_id"]: [ref[field] for ref in q["refs"] or [] if ref and ref[field] is not None] for q in data["api_questions"]}
+    refs = {
+        q["question_id"]: [ref[field] for ref in q["refs"] or [] if ref and ref[field] is not None]
+        for q in data["api_questions"]
+    }
     responses = once(data["api_responses"], "response_id")
-    return [(row, row[field], refs[row["question_id"]]) for row in responses if row[field] is not None and row["question_id"] in refs]
+    return [
+        (row, row[field], refs[row["question_id"]])
+        for row in responses
+        if row[field] is not None and row["question_id"] in refs
+    ]
 
 
 def grams(code, n):
@@ -40,10 +46,19 @@ def penalised_mean(ratios, own, reference):
 
 def per_model(data, count):
     """Model, pairs, summed numerators and denominators, both lengths, and the score."""
-    for model, rows in grouped((pair for pair in pairs(data, "code") if pair[2]), lambda pair: pair[0]["model"]).items():
+    for model, rows in grouped(
+        (pair for pair in pairs(data, "code") if pair[2]), lambda pair: pair[0]["model"]
+    ).items():
         above, below = np.sum([count(code, refs) for _, code, refs in rows], axis=0).tolist()
         sizes = np.sum([lengths(code, refs) for _, code, refs in rows], axis=0).tolist()
-        yield model, len(rows), above, below, *sizes, penalised_mean([(a or 0.1) / b for a, b in zip(above, below)], *sizes) if above[0] else 0.0
+        yield (
+            model,
+            len(rows),
+            above,
+            below,
+            *sizes,
+            penalised_mean([(a or 0.1) / b for a, b in zip(above, below)], *sizes) if above[0] else 0.0,
+        )
 
 
 def smoothed(method, m, d, length):
@@ -51,7 +66,9 @@ def smoothed(method, m, d, length):
         return None
     p = []
     for n in range(4):
-        stand_in = {1: 0.1, 3: 0.5 ** m[: n + 1].count(0)}.get(method, n + 5 / math.log(length) if method in (4, 7) else 0)
+        stand_in = {1: 0.1, 3: 0.5 ** m[: n + 1].count(0)}.get(
+            method, n + 5 / math.log(length) if method in (4, 7) else 0
+        )
         p.append((m[n] + 1) / (d[n] + 1) if method == 2 else (m[n] or stand_in) / d[n])
         if method == 6 and n > 1:
             p[n] = (m[n] + 5 * p[n - 1] ** 2 / p[n - 2]) / (length - n + 5)
@@ -62,7 +79,9 @@ def smoothed(method, m, d, length):
 
 
 def test_corpus_bleu(spark, data):
-    assert_same(code_metrics.corpus_bleu(spark, data.path), per_model(data, lambda code, refs: precision_counts(code, refs, 4)))
+    assert_same(
+        code_metrics.corpus_bleu(spark, data.path), per_model(data, lambda code, refs: precision_counts(code, refs, 4))
+    )
 
 
 def test_sentence_bleu(spark, data):
@@ -71,7 +90,9 @@ def test_sentence_bleu(spark, data):
         for method in range(8) if refs else ():
             m, d = precision_counts(code, refs, 5)
             ratios = m[0] and smoothed(method, m, d, len(code.split()))
-            expected.append((row["response_id"], method, ratios and penalised_mean(ratios, *lengths(code, refs)) if m[0] else 0.0))
+            expected.append(
+                (row["response_id"], method, ratios and penalised_mean(ratios, *lengths(code, refs)) if m[0] else 0.0)
+            )
     assert_same(code_metrics.sentence_bleu_smoothing(spark, data.path), expected)
 
 
@@ -87,7 +108,9 @@ def test_precisions_of_the_example_in_the_bleu_paper(spark, make_data):
 
 def test_keyword_recall(spark, data):
     def mass(counts):
-        return sum(count * (0.2 if len(gram) == 1 and gram[0] not in PYTHON_KEYWORDS else 1) for gram, count in counts.items())
+        return sum(
+            count * (0.2 if len(gram) == 1 and gram[0] not in PYTHON_KEYWORDS else 1) for gram, count in counts.items()
+        )
 
     def recall_counts(code, refs):
         found = [sum(mass(grams(ref, n) & grams(code, n)) for ref in refs) for n in range(1, 5)]
@@ -109,10 +132,18 @@ def test_syntax_match(spark, data, out):
     for row, tree, refs in pairs(data, "tree"):
         own, wanted = subtrees(tree), [subtree for ref in refs for subtree in subtrees(ref)]
         matched = sum(subtree in own for subtree in wanted)
-        expected.append((row["response_id"], row["model"], matched, len(wanted), matched / (len(wanted) or 1), -tree.count("ERROR")))
+        expected.append(
+            (row["response_id"], row["model"], matched, len(wanted), matched / (len(wanted) or 1), -tree.count("ERROR"))
+        )
     assert_same(code_metrics.syntax_match(spark, data.path, out), expected)
-    sums = {model: np.sum([row[2:4] for row in rows], axis=0).tolist() for model, rows in grouped(expected, lambda row: row[1]).items()}
-    assert_same(read_jsonl(newest_version(out) / "corpus_scores.jsonl"), [(model, a, b, a / (b or 1)) for model, (a, b) in sums.items()])
+    sums = {
+        model: np.sum([row[2:4] for row in rows], axis=0).tolist()
+        for model, rows in grouped(expected, lambda row: row[1]).items()
+    }
+    assert_same(
+        read_jsonl(newest_version(out) / "corpus_scores.jsonl"),
+        [(model, a, b, a / (b or 1)) for model, (a, b) in sums.items()],
+    )
 
 
 def numbered_edges(flow):
@@ -149,5 +180,8 @@ def without_comments(code):
 
 
 def test_comments_are_stripped(spark, data):
-    expected = [(row["response_id"], row["code"] and without_comments(row["code"])) for row in once(data["api_responses"], "response_id")]
+    expected = [
+        (row["response_id"], row["code"] and without_comments(row["code"]))
+        for row in once(data["api_responses"], "response_id")
+    ]
     assert_same(code_metrics.strip_code_comments(spark, data.path), expected)

@@ -47,13 +47,19 @@ def questions(data, chunks):
         for number, line in enumerate((part(reply, "questions") or "").split("\n")):
             if letters := [at for at, character in enumerate(line) if character.isalpha()]:
                 trimmed = line[letters[0] : letters[-1] + 2 if letters[1:] else None]
-                found[doc_id, chunk_no, number] = trimmed if docs[doc_id]["doctype"] == "api" else line, item(reply["answers"], number)
+                found[doc_id, chunk_no, number] = (
+                    trimmed if docs[doc_id]["doctype"] == "api" else line, item(reply["answers"], number)
+                )
     return found
 
 
 @pytest.fixture(scope="module")
 def answered(questions):
-    return {key: (text, outcome) for key, (text, outcome) in sorted(questions.items()) if part(outcome, "cot_answer") is not None}
+    return {
+        key: (text, outcome)
+        for key, (text, outcome) in sorted(questions.items())
+        if part(outcome, "cot_answer") is not None
+    }
 
 
 def test_fixed_chunks(spark, data, chunks, out):
@@ -64,7 +70,14 @@ def test_fixed_chunks(spark, data, chunks, out):
 
 def test_chunks_from_nested_files(spark, tmp_path, out):
     # Made-up files, two of them deliberately unreadable.
-    files = {"a/b/1.txt": "abcdé".encode(), "a/2.json": b'{"text": "xy"}', "3.api.json": b'{"k": 1}', "4.json": b"{", "5.txt": b"\xff", "6.pdf": b"x"}
+    files = {
+        "a/b/1.txt": "abcdé".encode(),
+        "a/2.json": b'{"text": "xy"}',
+        "3.api.json": b'{"k": 1}',
+        "4.json": b"{",
+        "5.txt": b"\xff",
+        "6.pdf": b"x",
+    }
     for name, content in files.items():
         (tmp_path / "docs" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "docs" / name).write_bytes(content)
@@ -83,9 +96,14 @@ def test_semantic_chunks(spark, data):
     expected = []
     for doc in (doc for doc in data["source_docs"] if text_of(doc) and doc["doctype"] != "api"):
         sentences, vectors = list(filter(None, re.split(r"(?a)(?<=[.?!])\s+", text_of(doc)))), doc["sentence_vectors"]
-        widest = sorted(range(1, len(sentences)), key=lambda at, vectors=vectors: -gap(item(vectors, at - 1), item(vectors, at)))
+        widest = sorted(
+            range(1, len(sentences)), key=lambda at, vectors=vectors: -gap(item(vectors, at - 1), item(vectors, at))
+        )
         cuts = pairwise([0, *sorted(widest[: math.ceil(len(text_of(doc)) / 512) - 1]), len(sentences)])
-        expected += [(doc["doc_id"], n, start, end - start, " ".join(sentences[start:end])) for n, (start, end) in enumerate(cuts)]
+        expected += [
+            (doc["doc_id"], n, start, end - start, " ".join(sentences[start:end]))
+            for n, (start, end) in enumerate(cuts)
+        ]
     assert_same(finetune.semantic_chunks(spark, data.path), expected)
 
 
@@ -93,6 +111,15 @@ def test_questions(spark, data, questions):
     assert_same(finetune.extract_questions(spark, data.path), [(*key, text) for key, (text, _) in questions.items()])
 
 
+def test_requests_cover_what_the_log_lacks(spark, data, chunks, questions):
+    replies = {doc["doc_id"]: doc["replies"] for doc in data["source_docs"]}
+    unasked = {(*key, None): "" for key in chunks if part(item(replies[key[0]], key[1]), "questions") is None}
+    wanted = unasked | {key: text for key, (text, outcome) in questions.items() if outcome is None}
+    found = records(finetune.teacher_requests(spark, data.path))
+    assert_same(map(key_of, found), wanted.keys())
+    assert all(chunks[key_of(row)[:2]] in row["request"] and wanted[key_of(row)] in row["request"] for row in found)
+
+
 def test_distractors_are_drawn_evenly_whatever_the_split(spark, data, make_data, chunks, questions, limit_task_rows):
     found = records(finetune.sample_distractors(spark, data.path))
     contexts, margin = grouped(found, key_of), 2 / math.sqrt(len(questions))
@@ -100,7 +127,9 @@ def test_distractors_are_drawn_evenly_whatever_the_split(spark, data, make_data,
     for key, slots in contexts.items():
         drawn = [(slot["context_doc_id"], slot["context_chunk_no"]) for slot in slots]
         assert sorted(slot["slot"] for slot in slots) == [0, 1, 2, 3]
-        assert [(slot["context_text"], slot["is_own"]) for slot in slots] == [(chunks[chunk], chunk == key[:2]) for chunk in drawn]
+        assert [(slot["context_text"], slot["is_own"]) for slot in slots] == [
+            (chunks[chunk], chunk == key[:2]) for chunk in drawn
+        ]
         assert len(set(drawn) - {key[:2]}) >= 3
     own = Counter(row["slot"] for row in found if row["is_own"])
     assert own.total() / len(questions) == pytest.approx(0.8, abs=margin)
@@ -114,7 +143,12 @@ def test_distractors_are_drawn_evenly_whatever_the_split(spark, data, make_data,
 
 def test_too_few_chunks(spark, make_data):
     reply = {"questions": "Why?", "answers": [{"cot_answer": "So."}]}
-    data = make_data(source_docs=[{"doc_id": n, "path": "p", "doctype": "txt", "content": text, "replies": [reply]} for n, text in enumerate("ab")])
+    data = make_data(
+        source_docs=[
+            {"doc_id": n, "path": "p", "doctype": "txt", "content": text, "replies": [reply]}
+            for n, text in enumerate("ab")
+        ]
+    )
     assert finetune.sample_distractors(spark, data.path).isEmpty()
     assert [sorted(row.context) for row in finetune.build_finetune_set(spark, data.path).collect()] == [["a", "b"]] * 2
 
@@ -128,7 +162,9 @@ def test_set_is_the_same_after_a_stop(spark, data, chunks, answered, out, monkey
     assert len({row["id"] for row in whole}) == len(whole)
     for row in whole:
         assert len(row["context"]) == 4 and row["oracle_context"] in row["context"] and Counter(row["context"]) <= texts
-        assert row["instruction"] == "".join(f"<DOCUMENT>{text}</DOCUMENT>\n" for text in row["context"]) + row["question"]
+        assert (
+            row["instruction"] == "".join(f"<DOCUMENT>{text}</DOCUMENT>\n" for text in row["context"]) + row["question"]
+        )
 
     waves, size = [], len(chunks) // 2 + 1
 
@@ -147,7 +183,10 @@ def test_set_is_the_same_after_a_stop(spark, data, chunks, answered, out, monkey
 
 
 def test_raising_the_row_limit_keeps_earlier_rows(spark, data, answered, out):
-    rows = [(*key, f"seed_task_{n}", text, outcome["cot_answer"]) for n, (key, (text, outcome)) in enumerate(answered.items())]
+    rows = [
+        (*key, f"seed_task_{n}", text, outcome["cot_answer"])
+        for n, (key, (text, outcome)) in enumerate(answered.items())
+    ]
     assert_same(finetune.stop_at_row_limit(spark, data.path, out, limit=7), rows[:7])
     assert_same(finetune.stop_at_row_limit(spark, data.path, out), rows[:500])
 
@@ -155,7 +194,9 @@ def test_raising_the_row_limit_keeps_earlier_rows(spark, data, answered, out):
 @pytest.mark.parametrize("set_format", ["completion", "chat", "eval"])
 def test_exports(spark, data, chunks, answered, out, set_format):
     def converted(key, question, outcome):
-        context, gold, answer = f"<DOCUMENT>{chunks[key[:2]]}</DOCUMENT>", outcome["cot_answer"], outcome["model_answer"]
+        context, gold, answer = (
+            f"<DOCUMENT>{chunks[key[:2]]}</DOCUMENT>", outcome["cot_answer"], outcome["model_answer"]
+        )
         gold_final, final = (text.split("<ANSWER>: ")[-1] if text else None for text in (gold, answer))
         return {
             "completion": (f"{context}\n{question}", f"{gold}<STOP>"),
@@ -170,13 +211,17 @@ def test_exports(spark, data, chunks, answered, out, set_format):
 
 def test_converting_a_saved_set(spark, tmp_path):
     def convert(name, *options, **named):
-        return records(finetune.convert_set(spark, str(tmp_path / "set.jsonl"), str(tmp_path / name), *options, **named))
+        return records(
+            finetune.convert_set(spark, str(tmp_path / "set.jsonl"), str(tmp_path / name), *options, **named)
+        )
 
     row = {"cot_answer": "a", "instruction": "c\nq", "question": "q"}
     write_jsonl(tmp_path / "set.jsonl", [row])
     assert convert("same.jsonl") == [row]
     assert convert("pairs", "completion", "parquet", "in", "out", "!") == [{"in": "c\nq", "out": "a!"}]
-    assert [message["role"] for message in convert("chat", "chat", system_message="")[0]["messages"]] == ["user", "assistant"]
+    assert [
+        message["role"] for message in convert("chat", "chat", system_message="")[0]["messages"]
+    ] == ["user", "assistant"]
     assert convert("eval", "eval") == [{"question": "q", "context": "c", "gold_final_answer": "a"}]
     assert {"same.jsonl", "pairs.parquet"} <= {path.name for path in tmp_path.iterdir()}
     with pytest.raises(ValueError, match="needs the columns instruction, cot_answer"):

@@ -19,7 +19,12 @@ FAILURE = "Error during inference: "
 
 @pytest.fixture
 def small(make_data):
-    cases = [case("irrelevance", 1), case("live_simple", 2), case("memory", 3, scenario="s"), case("memory_prereq", 4, scenario="s")]
+    cases = [
+        case("irrelevance", 1),
+        case("live_simple", 2),
+        case("memory", 3, scenario="s"),
+        case("memory_prereq", 4, scenario="s"),
+    ]
     writes = [
         write("org/a", "irrelevance_1", "new", 9),
         write("org/a", "irrelevance_1", "old", 1),
@@ -35,8 +40,8 @@ def test_store_is_the_same_for_any_batches_and_survives_a_stop(spark, small, out
     store.upsert(log.where("result = '\"new\"'"))
     first_files = {path: path.read_bytes() for path in Path(out).rglob("part-*")}
 
-    def write_then_stop(*arguments, write_files=result_store.write_jsonl):
-        write_files(*arguments)
+    def write_then_stop(*arguments, write_files=result_store.write_jsonl, **options):
+        write_files(*arguments, **options)
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -74,7 +79,9 @@ def test_plan_for_chosen_names_is_empty_once_it_has_run(spark, small):
 def test_coverage(spark, data, out):
     categories = {entry["entry_id"]: entry["category"] for entry in plain.entries(data["eval_cases"])}
     sizes, registered = Counter(categories.values()), {row["model"] for row in data["model_registry"]}
-    results = grouped(data.stated("store_results"), lambda row: (row["model"], categories.get(row["entry_id"], row["category"])))
+    results = grouped(
+        data.stated("store_results"), lambda row: (row["model"], categories.get(row["entry_id"], row["category"]))
+    )
     expected = []
     for name, category in {*results, *((name, category) for name in registered for category in sizes)}:
         rows = results[name, category]
@@ -92,9 +99,17 @@ def test_failed_inferences(spark, data):
         return plain.part(plain.parse(row["result"]), of=str) or ""
 
     entries = {entry["entry_id"]: entry for entry in plain.entries(data["eval_cases"])}
-    failed = grouped((row for row in data["model_results"] if reply(row).startswith(FAILURE)), lambda r: (r["model"], r["entry_id"]))
+    failed = grouped(
+        (row for row in data["model_results"] if reply(row).startswith(FAILURE)), lambda r: (r["model"], r["entry_id"])
+    )
     expected = [
-        (*key, entries[key[1]]["category"], entries[key[1]]["case_id"], reply(row)[len(FAILURE) :], len({r["write_id"] for r in failed[key]}))
+        (
+            *key,
+            entries[key[1]]["category"],
+            entries[key[1]]["case_id"],
+            reply(row)[len(FAILURE) :],
+            len({r["write_id"] for r in failed[key]}),
+        )
         for key, row in scoring.current(data["model_results"]).items()
         if row in failed[key] and key[1] in entries
     ]
@@ -103,5 +118,7 @@ def test_failed_inferences(spark, data):
 
 def test_failed_entries_can_be_planned_again(spark, small, out):
     inference.rerun_failed_inference(spark, small.path, out)
-    plan = inference.plan_generation(spark, small.path, selection=f"{newest_version(out)}/selection.jsonl", overwrite=True)
+    plan = inference.plan_generation(
+        spark, small.path, selection=f"{newest_version(out)}/selection.jsonl", overwrite=True
+    )
     assert [(row["model"], row["entry_id"]) for row in records(plan)] == [("org/a", "memory_kv_3")]

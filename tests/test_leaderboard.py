@@ -22,7 +22,9 @@ def by_category(replies):
 
 
 def places(values):
-    return {name: place for place, name in enumerate(sorted(values, key=lambda name: (-round(values[name], 9), name)), 1)}
+    return {
+        name: place for place, name in enumerate(sorted(values, key=lambda name: (-round(values[name], 9), name)), 1)
+    }
 
 
 def shown(tree, node):
@@ -61,20 +63,33 @@ def usage(by_model):
         else:
             cost = None if None in tokens else np.dot(tokens, prices) / 1e6
         spread = statistics.stdev(seconds) if len(seconds) > 1 else None
-        found[name] = (*tokens, cost, *((np.mean(seconds), spread, np.quantile(seconds, 0.95)) if seconds else [None] * 3))
+        found[name] = (
+            *tokens, cost, *((np.mean(seconds), spread, np.quantile(seconds, 0.95)) if seconds else [None] * 3)
+        )
     return found
 
 
 @pytest.fixture(scope="module")
 def format_scores(by_model):
-    tested = {name: grouped((r for r in own if r.entry["config"]), lambda r: r.entry["config"]) for name, own in by_model.items()}
-    return {name: {config: scoring.score(group) for config, group in configs.items()} for name, configs in tested.items() if configs}
+    tested = {
+        name: grouped((r for r in own if r.entry["config"]), lambda r: r.entry["config"])
+        for name, own in by_model.items()
+    }
+    return {
+        name: {config: scoring.score(group) for config, group in configs.items()}
+        for name, configs in tested.items()
+        if configs
+    }
 
 
 def test_scores_and_failing_entries(spark, data, replies, out):
     expected = [(*key, *scoring.score(group)) for key, group in by_category(replies).items()]
     assert_same(evaluation.evaluate_results(spark, data.path, out), expected)
-    failures = [(r.key[0], r.category, 1, r.key[1], r.outcome[0], r.write["result"], r.entry["accepted"]) for r in replies if r.outcome[0]]
+    failures = [
+        (r.key[0], r.category, 1, r.key[1], r.outcome[0], r.write["result"], r.entry["accepted"])
+        for r in replies
+        if r.outcome[0]
+    ]
     assert_same(ScoreStore(spark, out).failures(), failures)
     set_aside = read_jsonl(newest_version(out) / "set_aside.jsonl")
     assert {row["reason"] for row in set_aside} == {"unknown_model", "retired_category", "unknown_entry"}
@@ -87,8 +102,13 @@ def test_rerun_from_the_store_replaces_only_the_chosen_scores(spark, make_data,
         eval_cases=[case("irrelevance", 1), case("live_irrelevance", 1), case("live_irrelevance", 2)],
         model_registry=[model("a"), model("b")],
     )
-    for minutes, reply, choice in ((0, "[f()]", {}), (1, "No tool fits.", {"models": ["a"], "categories": ["non_live"], "strict": True})):
-        data.add_file("model_results", [write(m, e, reply, minutes) for m in "ab" for e in ("irrelevance_1", "live_irrelevance_1")])
+    for minutes, reply, choice in (
+        (0, "[f()]", {}), (1, "No tool fits.", {"models": ["a"], "categories": ["non_live"], "strict": True})
+    ):
+        data.add_file(
+            "model_results",
+            [write(m, e, reply, minutes) for m in "ab" for e in ("irrelevance_1", "live_irrelevance_1")],
+        )
         inference.store_results(spark, data.path, results)
         found = evaluation.evaluate_results(spark, data.path, scores, results, **choice)
     untouched = [("a", "live_irrelevance"), ("b", "irrelevance"), ("b", "live_irrelevance")]
@@ -101,7 +121,9 @@ def test_rerun_from_the_store_replaces_only_the_chosen_scores(spark, make_data,
 def test_merged_scores(spark, data, replies, out):
     early = scoring.matched(data, [row for row in data["model_results"] if row["written_at"] < at(7 * 24 * 60)])
     runs = ((1, early), (2, [reply for reply in replies if reply.category.startswith("live")]))
-    merged = {key: (*key, run, *scoring.score(group)) for run, judged in runs for key, group in by_category(judged).items()}
+    merged = {
+        key: (*key, run, *scoring.score(group)) for run, judged in runs for key, group in by_category(judged).items()
+    }
     assert_same(evaluation.merge_stored_scores(spark, data.path, out), merged.values())
     kept = ScoreStore(spark, out).scores().where("category = 'format_sensitivity'").collect()
     assert kept and all(row.max_delta is not None and row.configs for row in kept)
@@ -129,9 +151,14 @@ def test_cost_and_latency(spark, data, usage, limit_task_rows, task_rows):
 
 
 def test_latency_estimates_are_close_in_rank(spark, data, replies):
-    steps = {key: np.array([v for reply in group for v in reply.measured("latency")]) for key, group in by_category(replies).items()}
+    steps = {
+        key: np.array([v for reply in group for v in reply.measured("latency")])
+        for key, group in by_category(replies).items()
+    }
     found = records(leaderboard.latency_quantiles_approx(spark, data.path))
-    assert_same([list(row.values())[:4] for row in found], [(*key, len(v), v.mean()) for key, v in steps.items() if len(v)])
+    assert_same(
+        [list(row.values())[:4] for row in found], [(*key, len(v), v.mean()) for key, v in steps.items() if len(v)]
+    )
     for row in found:
         values = steps[row["model"], row["category"]]
         for level, estimate in ((0.5, row["p50"]), (0.95, row["p95"])):
@@ -140,12 +167,22 @@ def test_latency_estimates_are_close_in_rank(spark, data, replies):
 
 
 def test_overall_board(spark, data, trees, usage, format_scores, out):
-    registry, rank = {row["model"]: row for row in data["model_registry"]}, places({n: t["overall"][0] for n, t in trees.items()})
+    registry, rank = (
+        {row["model"]: row for row in data["model_registry"]}, places({n: t["overall"][0] for n, t in trees.items()})
+    )
     deltas = {name: 100 * np.ptp([score[2] for score in configs.values()]) for name, configs in format_scores.items()}
     expected = [
         (
-            name, rank[name], registry[name]["display_name"], tree["overall"][0], *(tree[node][0] for node in ALWAYS_SHOWN[:4]),
-            shown(tree, "all_irrelevance"), *usage[name][2:], deltas.get(name), registry[name]["org"], registry[name]["license"],
+            name,
+            rank[name],
+            registry[name]["display_name"],
+            tree["overall"][0],
+            *(tree[node][0] for node in ALWAYS_SHOWN[:4]),
+            shown(tree, "all_irrelevance"),
+            *usage[name][2:],
+            deltas.get(name),
+            registry[name]["org"],
+            registry[name]["license"],
         )
         for name, tree in trees.items()
     ]
@@ -170,7 +207,9 @@ def test_section_boards(spark, data, trees, out):
     ]
     assert_same(leaderboard.section_boards(spark, data.path, out), expected)
     for board, rank in ranks.items():
-        assert [line["Model"] for line in read_csv(newest_version(out) / f"{board}.csv")] == [names[name] for name in rank]
+        assert (
+            [line["Model"] for line in read_csv(newest_version(out) / f"{board}.csv")] == [names[name] for name in rank]
+        )
 
 
 def test_format_board(spark, data, format_scores, trees, out):

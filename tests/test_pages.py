@@ -32,7 +32,11 @@ def fetched(data):
 
 def test_text_is_what_an_html_parser_finds(spark, data, out):
     expected = [
-        (page["page_id"], page["url"], page["html"] and "\n".join(filter(None, map(str.strip, TextNodes(page["html"]).nodes))))
+        (
+            page["page_id"],
+            page["url"],
+            page["html"] and "\n".join(filter(None, map(str.strip, TextNodes(page["html"]).nodes))),
+        )
         for page in fetched(data)
     ]
     assert_same(pages.page_text(spark, data.path, out), expected)

@@ -31,16 +31,26 @@ def test_online_elo(spark, data, out, any_size):
     order = sorted(forward, key=lambda agent: (-round(forward[agent], 6), agent))
     expected = [(agent, forward[agent], backward[agent], rank) for rank, agent in enumerate(order, 1)]
     assert_same(ratings.online_elo(spark, data.path, out), expected, tolerance=1e-11)
-    assert len(read_jsonl(newest_version(out) / "quarantine.jsonl")) == len(once(data["battles"], "battle_id")) - len(games)
+    assert len(read_jsonl(newest_version(out) / "quarantine.jsonl")) == len(
+        once(data["battles"], "battle_id")
+    ) - len(games)
 
 
 def test_long_elo_histories_settle_in_far_fewer_passes_than_segments(spark, limit_task_rows, monkeypatch):
     draw, passes = random.Random(1), []
-    games = [(*draw.choices("abcdefghijkl", [40, *[10] * 10, 1], k=2), draw.choice([0, 0.5, 1, 1])) for _ in range(80_000)]
-    rows = small_table(spark, (("all", n // 3, n, *game) for n, game in enumerate(games)), "pool string, time bigint, battle_id bigint, a string, b string, score double")
+    games = [
+        (*draw.choices("abcdefghijkl", [40, *[10] * 10, 1], k=2), draw.choice([0, 0.5, 1, 1])) for _ in range(80_000)
+    ]
+    rows = small_table(
+        spark,
+        (("all", n // 3, n, *game) for n, game in enumerate(games)),
+        "pool string, time bigint, battle_id bigint, a string, b string, score double",
+    )
     monkeypatch.setattr(elo, "_play_segments", lambda *given, play=elo._play_segments: passes.append(1) or play(*given))
     limit_task_rows(2_000)
-    assert_same(elo.sequential_elo(rows, ["pool"]).select("player", "rating"), plain.elo(games).items(), tolerance=1e-11)
+    assert_same(
+        elo.sequential_elo(rows, ["pool"]).select("player", "rating"), plain.elo(games).items(), tolerance=1e-11
+    )
     assert len(passes) <= 10
 
 
@@ -68,7 +78,9 @@ def test_published_ratings_are_the_penalised_optimum(spark, data, out, any_size)
         assert mean(rated.values()) == pytest.approx(1000)
         assert plain.largest_gradient(rated, [([a], [b], points) for a, b, points in games[category]], 2.8, 1) < 1e-4
         start = lines.index(f"ELO Ratings for {category} category:")
-        assert [float(line.rpartition(": ")[2]) for line in lines[start + 1 : lines.index("", start)]] == list(rated.values())
+        assert [
+            float(line.rpartition(": ")[2]) for line in lines[start + 1 : lines.index("", start)]
+        ] == list(rated.values())
 
 
 def test_connectivity_of_huge_pools(spark, data, limit_task_rows):
@@ -89,7 +101,9 @@ def test_component_ratings_are_the_optimum_within_each_group(spark, data, out, a
         )
         rated = {row["component"]: row["rating"] for row in rows if row["rating"] is not None}
         assert mean(rated.values()) == pytest.approx(1000)
-        assert plain.largest_gradient(rated, [([a], [b], points) for a, b, points in games if group[a] == group[b]], 2, 0) < 1e-3
+        assert plain.largest_gradient(
+            rated, [([a], [b], points) for a, b, points in games if group[a] == group[b]], 2, 0
+        ) < 1e-3
     folder = newest_version(out)
     assert {"m:1", "m:2"} <= {row["component"] for row in read_jsonl(folder / "diverging.jsonl")}
     assert [line["rank"] for line in read_csv(folder / "ratings.csv" / "kind=model")][:3] == ["1", "2", "3"]
@@ -97,24 +111,42 @@ def test_component_ratings_are_the_optimum_within_each_group(spark, data, out, a
 
 
 def test_joint_ratings_are_the_penalised_optimum(spark, data, any_size):
-    rated = {(row["kind"], row["component"]): row["rating"] for row in records(ratings.joint_component_ratings(spark, data.path))}
+    rated = {
+        (row["kind"], row["component"]): row["rating"]
+        for row in records(ratings.joint_component_ratings(spark, data.path))
+    }
     games, seen = [], set()
     for a, b, points, _ in plain.usable(data["battles"]):
         shared = set(a["tool_categories"] or []) & set(b["tool_categories"] or []) - {None}
-        kinds = [kind for kind in KINDS if None not in (component(a, kind), component(b, kind)) and (kind != "tool" or shared)]
+        kinds = [
+            kind
+            for kind in KINDS
+            if None not in (component(a, kind), component(b, kind)) and (kind != "tool" or shared)
+        ]
         games.append((*([(kind, component(side, kind)) for kind in kinds] for side in (a, b)), int(points)))
-        seen |= {(kind, component(side, kind)) for kind in KINDS for side in (a, b) if component(side, kind) is not None}
+        seen |= {
+            (kind, component(side, kind)) for kind in KINDS for side in (a, b) if component(side, kind) is not None
+        }
     assert rated.keys() == seen
     assert rated["tool", "t1"] == 1000
     assert plain.largest_gradient(rated, games, 2, 1) < 1e-3
 
 
 def test_board_shows_published_ratings_over_skill(spark, data, out):
-    rated = {(row["category"], row["agent"]): row["rating"] for row in records(ratings.publish_agent_ratings(spark, data.path, out))}
+    rated = {
+        (row["category"], row["agent"]): row["rating"]
+        for row in records(ratings.publish_agent_ratings(spark, data.path, out))
+    }
     battles = sorted(data["battles"], key=lambda row: (row["ts"], row["battle_id"]))
     latest = {part(row, side, "name"): row[side] for row in battles for side in ("agent_b", "agent_a")}
     listed = [
-        (category, agent, rated.get((category, agent), latest[agent]["skill"]), (category, agent) in rated, not latest[agent]["modification_needed"])
+        (
+            category,
+            agent,
+            rated.get((category, agent), latest[agent]["skill"]),
+            (category, agent) in rated,
+            not latest[agent]["modification_needed"],
+        )
         for agent in {agent for _, agent in rated}
         for category in set(latest[agent]["categories"] or []) - {None}
     ]

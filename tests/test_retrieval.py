@@ -41,7 +41,11 @@ def candidate(hub, text):
 @pytest.fixture(scope="module")
 def matches(data):
     apis = [(api["api_id"], api["hub"], parse(api["record"])) for api in data["api_docs"]]
-    calls = [(n, hub, *checked_texts(hub, call), part(r, "domain")) for n, hub, r in sorted(apis) if (call := part(r, "api_call", of=str))]
+    calls = [
+        (n, hub, *checked_texts(hub, call), part(r, "domain"))
+        for n, hub, r in sorted(apis)
+        if (call := part(r, "api_call", of=str))
+    ]
     questions, found = {question["question_id"]: question for question in data["api_questions"]}, []
     for response in once(data["api_responses"], "response_id"):
         if question := questions.get(response["question_id"]):
@@ -53,7 +57,9 @@ def matches(data):
                 if re.search(rf"(?<![A-Za-z0-9_.]){re.escape(name)}\(", text)
             )
             outcome = (None, "unparsed") if text is None else next(fitting, (None, "hallucinated"))
-            found.append((response["response_id"], response["model"], response["question_id"], *outcome, question["hub"]))
+            found.append(
+                (response["response_id"], response["model"], response["question_id"], *outcome, question["hub"])
+            )
     return found
 
 
@@ -62,11 +68,17 @@ def test_every_record_is_validated(spark, data, out):
     for api in data["api_docs"]:
         record = part(parse(api["record"]), of=dict)
         missing = [name for name in REQUIRED if part(record, name) is None]
-        too_long = [name for name in ("api_name", "functionality") if len((part(record, name, of=str) or "").split()) > 20]
+        too_long = [
+            name for name in ("api_name", "functionality") if len((part(record, name, of=str) or "").split()) > 20
+        ]
         fields = (part(record, name, of=str) for name in ("api_name", "api_call", "domain"))
-        expected.append((api["api_id"], api["hub"], record is not None, missing, too_long, not missing + too_long, *fields))
+        expected.append(
+            (api["api_id"], api["hub"], record is not None, missing, too_long, not missing + too_long, *fields)
+        )
     assert_same(retrieval.ingest_api_store(spark, data.path, out), expected)
-    assert {row["api_id"] for row in read_jsonl(newest_version(out) / "quarantine.jsonl")} == {row[0] for row in expected if not row[5]}
+    assert {row["api_id"] for row in read_jsonl(newest_version(out) / "quarantine.jsonl")} == {
+        row[0] for row in expected if not row[5]
+    }
     assert spark.read.parquet(f"{newest_version(out)}/api_docs.parquet").count() == sum(row[5] for row in expected)
 
 
@@ -85,12 +97,20 @@ def test_saved_index_serves_later_questions_in_small_tiles(spark, data, make_dat
 
 def test_cells_are_skipped_without_losing_a_neighbour(spark, out, monkeypatch):
     draw = np.random.default_rng(3)
-    points = np.column_stack([draw.normal(size=(900, 2)) + 9 * draw.integers(0, 4, (900, 2)), draw.integers(0, 2, 900), np.ones(900)])
+    points = np.column_stack(
+        [draw.normal(size=(900, 2)) + 9 * draw.integers(0, 4, (900, 2)), draw.integers(0, 2, 900), np.ones(900)]
+    )
     points[200:500] = points[0]
     schema = "space string, id bigint, vector array<double>"
-    probes, members = (small_table(spark, [("s", n, points[n].tolist()) for n in ids], schema) for ids in (range(100), range(100, 900)))
+    probes, members = (
+        small_table(spark, [("s", n, points[n].tolist()) for n in ids], schema) for ids in (range(100), range(100, 900))
+    )
     index, visits = VectorIndex.build(members, out, cell_rows=25), []
-    monkeypatch.setattr(neighbours, "search_in_tiles", lambda *given, search=neighbours.search_in_tiles: visits.append(given[0].rows.count()) or search(*given))
+    monkeypatch.setattr(
+        neighbours,
+        "search_in_tiles",
+        lambda *given, search=neighbours.search_in_tiles: visits.append(given[0].rows.count()) or search(*given),
+    )
     expected = [
         (probe, metric, rank, *found[1:])
         for metric, order in (("manhattan", 1), ("euclidean", 2), ("cubic", 3))
@@ -106,8 +126,13 @@ def test_cells_are_skipped_without_losing_a_neighbour(spark, out, monkeypatch):
 def test_approximate_search_finds_most_true_neighbours(spark, data):
     exact = grouped(data.stated("cosine_top_apis"), lambda row: row["question_id"])
     found = records(retrieval.approx_top_apis(spark, data.path))
-    asked, stored = ({row[key]: row["embedding"] for row in data[table]} for table, key in (("api_questions", "question_id"), ("api_docs", "api_id")))
-    for question, rows in grouped(sorted(found, key=lambda row: (-round(row["score"], 9), -row["api_id"])), lambda row: row["question_id"]).items():
+    asked, stored = (
+        {row[key]: row["embedding"] for row in data[table]}
+        for table, key in (("api_questions", "question_id"), ("api_docs", "api_id"))
+    )
+    for question, rows in grouped(
+        sorted(found, key=lambda row: (-round(row["score"], 9), -row["api_id"])), lambda row: row["question_id"]
+    ).items():
         assert [row["rank"] for row in rows] == list(range(1, 6))[: len({row["api_id"] for row in rows})]
         for row in rows:
             ours, theirs = asked[question], stored[row["api_id"]]
@@ -120,7 +145,9 @@ def test_hit_rates(spark, data):
     known, expected = {api["api_id"] for api in data["api_docs"]}, []
     for retriever in ("bm25", "cosine"):
         places = {(row["question_id"], row["api_id"]): row["rank"] for row in data.stated(f"{retriever}_top_apis")}
-        for hub, asked in grouped((q for q in data["api_questions"] if q["api_id"] in known), lambda q: q["hub"]).items():
+        for hub, asked in grouped(
+            (q for q in data["api_questions"] if q["api_id"] in known), lambda q: q["hub"]
+        ).items():
             ranks = [places.get((question["question_id"], question["api_id"])) for question in asked]
             hits = ranks.count(1), len(ranks) - ranks.count(None)
             expected.append((hub, retriever, len(ranks), *hits, hits[0] / len(ranks), hits[1] / len(ranks)))
@@ -129,17 +156,27 @@ def test_hit_rates(spark, data):
 
 def test_prompts(spark, data, out):
     best = {row["question_id"]: row["api_id"] for row in data.stated("bm25_top_apis") if row["rank"] == 1}
-    texts = {question["question_id"]: question["text"] for question in data["api_questions"] if question["text"] is not None}
+    texts = {
+        question["question_id"]: question["text"] for question in data["api_questions"] if question["text"] is not None
+    }
     blocks = {api["api_id"]: f"\nAPI 0: {api['record']}" for api in data["api_docs"]}
     domains = {(api["hub"], part(parse(api["record"]), "domain", of=str)) for api in data["api_docs"]}
     found = records(retrieval.build_retrieval_prompts(spark, data.path, out))
-    assert_same([(row["question_id"], row["api_id"]) for row in found], [(question, best.get(question)) for question in texts])
+    assert_same(
+        [(row["question_id"], row["api_id"]) for row in found], [(question, best.get(question)) for question in texts]
+    )
     for row in found:
         assert row["domains"] == sorted(domain for hub, domain in domains if hub == row["hub"] and domain is not None)
         assert row["docs_block"] == "\nHere are some reference docs:" + blocks.get(row["api_id"], "")
         assert row["prompt"].startswith(texts[row["question_id"]] + "\n") and row["prompt"].endswith(row["docs_block"])
         assert all(name in row["prompt"] for name in (row["hub"], *row["domains"], "<<<api_call>>>", "<<<code>>>"))
     assert_same(read_jsonl(newest_version(out) / "prompts.jsonl"), found)
+
+
+def test_prompts_with_other_retrievers_and_counts(spark, data):
+    by_vector = records(retrieval.build_retrieval_prompts(spark, data.path, retriever="cosine", count=2))
+    assert max(row["docs_block"].count("\nAPI ") for row in by_vector) == 2
+    assert {row["docs_block"] for row in records(retrieval.build_retrieval_prompts(spark, data.path, count=0))} == {""}
     with pytest.raises(ValueError, match="unknown retriever"):
         retrieval.build_retrieval_prompts(spark, data.path, retriever="guess")
 
@@ -159,4 +196,6 @@ def test_benchmark_from_json_lines_reports_what_it_cannot_score(spark, data, mat
         counts = [sum(row[4] == outcome for row in rows) for outcome in ("correct", "hallucinated")]
         expected.append((*key, len(rows), *counts, counts[0] / len(rows), counts[1] / len(rows)))
     assert_same(retrieval.score_api_benchmark(spark, str(tmp_path), out), expected)
-    assert {row["problem"] for row in read_jsonl(newest_version(out) / "problems.jsonl")} == {"unparsed", "unknown_question", "broken_line"}
+    assert {row["problem"] for row in read_jsonl(newest_version(out) / "problems.jsonl")} == {
+        "unparsed", "unknown_question", "broken_line"
+    }

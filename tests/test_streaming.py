@@ -24,7 +24,9 @@ def replay(spark, data, make_data, out, monkeypatch):
     def run(job, log, table, *static):
         rows, draw = data[log], random.Random(7)
         late = set(draw.sample(range(len(rows)), len(rows) // 20))
-        timely = sorted((row for n, row in enumerate(rows) if n not in late), key=lambda row: row.get("ts") or row["written_at"])
+        timely = sorted(
+            (row for n, row in enumerate(rows) if n not in late), key=lambda row: row.get("ts") or row["written_at"]
+        )
         middle, overlap = len(timely) // 2, len(timely) // 200
         arriving = make_data(**{name: data[name] for name in static})
         arriving.add_file(log, timely[: middle - overlap] + timely[middle : middle + overlap])

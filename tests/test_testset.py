@@ -34,7 +34,9 @@ def written_documents(out, case_id):
 
 
 def test_lint(spark, data, out):
-    expected = [(case["case_id"], n, *finding) for case, n, doc in documents(python_cases(data)) for finding in plain.lint(doc)]
+    expected = [
+        (case["case_id"], n, *finding) for case, n, doc in documents(python_cases(data)) for finding in plain.lint(doc)
+    ]
     assert_same(testset.lint_function_docs(spark, data.path, out), expected)
     assert all(row["path"] in row["message"] for row in read_jsonl(newest_version(out) / "findings.jsonl"))
     assert_same(read_jsonl(newest_version(out) / "flagged_cases.jsonl"), {row[:1] for row in expected})
@@ -70,14 +72,20 @@ def test_language_hints(spark, data, out):
         if isinstance(spec, dict)
     ]
     assert_same(testset.add_language_hints(spark, data.path, out), expected)
-    assert parameters(written_documents(out, "simple_java_9000001")[0])["Array:integer"].keys() == {"type", "description"}
+    assert (
+        parameters(written_documents(out, "simple_java_9000001")[0])["Array:integer"].keys() == {"type", "description"}
+    )
     options = parameters(written_documents(out, "simple_javascript_9000002")[0])["options"]
     assert "properties" not in options
     assert options["description"].endswith('{"in": {"type": "float", "description": "d", "enum": [1]}}')
 
 
 def test_schema_types(spark, data, out):
-    expected = [(case["case_id"], n, *node) for case, n, doc in documents(data["eval_cases"]) for node in plain.schema_nodes(parameters(doc))]
+    expected = [
+        (case["case_id"], n, *node)
+        for case, n, doc in documents(data["eval_cases"])
+        for node in plain.schema_nodes(parameters(doc))
+    ]
     assert_same(testset.remap_schema_types(spark, data.path, out), expected)
     deep = parameters(written_documents(out, "simple_python_9000003")[0])["deep"]
     assert (deep["type"], repr(deep["default"])) == ("object", "1.0")
@@ -103,17 +111,26 @@ def test_entries(spark, data, out):
     ]
     assert_same(testset.expand_entries(spark, data.path, out), expected)
     written = read_jsonl(newest_version(out) / "entries.jsonl" / "category=memory_kv")
-    assert_same([(row["entry_id"], row["accepted"]) for row in written], [(e["entry_id"], e["accepted"]) for e in by_category["memory_kv"]])
+    assert_same(
+        [(row["entry_id"], row["accepted"]) for row in written],
+        [(e["entry_id"], e["accepted"]) for e in by_category["memory_kv"]],
+    )
 
 
 def test_format_entry_ids_parse_back(spark, data):
     grid = testset.format_grid(spark, data.path)
-    expected = [(e["entry_id"], e["case_id"], e["index"], e["config"], *e["format"], e["accepted"]) for e in plain.entries(data["eval_cases"]) if e["format"]]
+    expected = [
+        (e["entry_id"], e["case_id"], e["index"], e["config"], *e["format"], e["accepted"])
+        for e in plain.entries(data["eval_cases"])
+        if e["format"]
+    ]
     assert_same(grid, expected)
     parsed = grid.select(parse_format_entry_id("entry_id").alias("parsed")).select("parsed.*")
     assert_same(parsed, records(grid.select("entry_index", "case_id", *SETTINGS)))
     with pytest.raises(PySparkException, match="malformed format entry id"):
-        small_table(spark, [[expected[0][0].replace("classic", "modern")]], "id string").select(parse_format_entry_id("id")).collect()
+        small_table(spark, [[expected[0][0].replace("classic", "modern")]], "id string").select(
+            parse_format_entry_id("id")
+        ).collect()
 
 
 def test_names_resolve_to_sorted_distinct_categories(spark, data):
@@ -132,11 +149,19 @@ def test_toolkit_functions(spark, data, out):
         if any(word in entry["category"] for word in ("multi_turn", "web_search", "memory")):
             for number, row in enumerate(row for name in plain.classes(entry) or [] for row in docs[name]):
                 name, holds = part(parse(row["doc"]), "name"), filter(None, entry["missed_function"] or [])
-                turns = [held["turn"] for held in holds if name and name in (held["names"] or []) and held["turn"] is not None]
-                expected.append((entry["entry_id"], number, row["class_name"], name, row["doc"], min(turns, default=None)))
+                turns = [
+                    held["turn"]
+                    for held in holds
+                    if name and name in (held["names"] or []) and held["turn"] is not None
+                ]
+                expected.append(
+                    (entry["entry_id"], number, row["class_name"], name, row["doc"], min(turns, default=None))
+                )
     assert_same(testset.attach_toolkit_functions(spark, data.path, out), expected)
     written = {row.pop("entry_id"): row for row in read_jsonl(newest_version(out) / "entry_functions.jsonl")}
-    assert written["multi_turn_base_9000001"] == {"offered": ["broken"] * 2, "held_back": [{"turn": 1, "docs": ['{"name": "a"}'] * 2}]}
+    assert written["multi_turn_base_9000001"] == {
+        "offered": ["broken"] * 2, "held_back": [{"turn": 1, "docs": ['{"name": "a"}'] * 2}]
+    }
     assert written["multi_turn_base_9000002"] == {"offered": [], "held_back": []}
 
 
@@ -147,6 +172,10 @@ def test_reshaped_conversations(spark, data):
             messages, merged = [(m["role"], m["content"] or "") for m in turn or [] if m], []
             for from_user, run in groupby(messages, lambda message: message[0] in ("system", "user")):
                 merged += [("user", "\n\n".join(text for _, text in run))] if from_user else run
-            system, last_user = dict(reversed(messages)).get("system"), dict(messages).get("user", "User did not specify a query.")
-            expected.append((case["case_id"], number, system, last_user, [m[0] for m in merged], [m[1] for m in merged]))
+            system, last_user = (
+                dict(reversed(messages)).get("system"), dict(messages).get("user", "User did not specify a query.")
+            )
+            expected.append(
+                (case["case_id"], number, system, last_user, [m[0] for m in merged], [m[1] for m in merged])
+            )
     assert_same(testset.reshape_conversations(spark, data.path), expected)
