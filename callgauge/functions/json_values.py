@@ -70,6 +70,11 @@ def string_in(text: Column | str, path: str = "") -> Column:
     return let(parse(text), lambda value: as_string(value, path))
 
 
+def string_with(text: Column | str, phrase: str) -> Column:
+    """`string_in`, but null without parsing where the string cannot hold `phrase`, which JSON must not escape."""
+    return F.when(F.contains(text, F.lit(phrase)) | F.contains(text, F.lit("\\u00")), string_in(text))
+
+
 def member_text(text: Column | str, name: str) -> Column:
     """The JSON text of one member of a JSON object, with its key order and the kinds of its numbers intact."""
     return F.coalesce(quoted(string_in(text, f"['{name}']")), F.from_json(text, f"`{name}` string")[name])

@@ -7,6 +7,7 @@ on their state.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def _outcome(step, entry: str | None, entries: dict) -> str:
 
 def _replay_store(steps: Iterator) -> Iterator[tuple]:
     entries, next_slot = {}, 0
-    for step in steps:
+    for _, copies in groupby(steps, lambda step: step.op_id):
+        step = next(copies)
         place = (step.time, step.op_id)
         if step.op == _SNAPSHOT:
             entries, next_slot = {held["entry"]: tuple(held.values()) for held in step.entries}, step.next_slot
@@ -82,7 +84,6 @@ def _steps(ops: DataFrame) -> DataFrame:
             *STORE, "unix_micros(ts) AS time", "op_id", "op", "key_fits", "text", "length(text) AS length", "embedding",
             "if(backend = 'kv', mem_key, CAST(slot AS string)) AS entry", "0L AS epoch",
         )
-        .distinct()
     )
 
 
@@ -94,7 +95,7 @@ def _fold(steps: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def _fold_in_legs(steps: DataFrame, snapshot: DataFrame, busy_stores: DataFrame) -> DataFrame:
     spark, order = steps.sparkSession, ["time", "op_id"]
-    busy = steps.join(busy_stores, STORE, "left_semi").selectExpr("*", "CAST(op = 'clear' AS int) AS clears")
+    busy = steps.join(busy_stores, STORE, "left_semi").distinct().selectExpr("*", "CAST(op = 'clear' AS int) AS clears")
     busy = running_total(busy, "clears", order, STORE).withColumn("epoch", F.col("so_far"))
     busy = ranked(busy, [*STORE, "epoch"], step_no=order).selectExpr(
         *steps.columns, f"(step_no - 1) DIV {task_rows(steps)} AS leg"

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import best_first
 from callgauge.functions.prompt_formats import CONFIGS
 from callgauge.operators.ranking import ranked
 from callgauge.operators.scoring.verdicts import accuracies
+from callgauge.session import materialize
 
 SUMMARY = "summary"
 
@@ -88,26 +89,23 @@ USAGE_HEADINGS = {
     "latency_p95": "Latency 95th Percentile (s)",
 }
 FORMAT_HEADINGS = {"max_delta": "Format Sensitivity Max Delta", "std": "Format Sensitivity Standard Deviation"}
+_MODEL = "display_name AS Model"
 
 
-def _shown(value: Column, pattern: str) -> Column:
-    return F.when(F.isnotnull(value), F.format_string(pattern, value)).otherwise("N/A")
+def _shown(value: str, pattern: str, heading: str) -> str:
+    return f"if({value} IS NULL, 'N/A', format_string('{pattern}', {value})) AS `{heading}`"
 
 
-def _percent(share: Column) -> Column:
-    return _shown(share * 100, "%.2f%%")
+def _percent(share: str, heading: str) -> str:
+    return _shown(f"100 * {share}", "%.2f%%", heading)
 
 
-def _decimals(headings: Mapping[str, str]) -> list[Column]:
-    return [_shown(F.col(name), "%.2f").alias(heading) for name, heading in headings.items()]
+def _decimals(headings: Mapping[str, str]) -> list[str]:
+    return [_shown(name, "%.2f", heading) for name, heading in headings.items()]
 
 
-def _in_rank_order(board: DataFrame, *columns: Column) -> DataFrame:
-    return board.orderBy("rank").select(F.col("rank").alias("Rank"), *columns)
-
-
-def _model_heading() -> Column:
-    return F.col("display_name").alias("Model")
+def _in_rank_order(board: DataFrame, *columns: str) -> DataFrame:
+    return board.selectExpr("rank AS Rank", *columns).orderBy("Rank")
 
 
 def nodes_by_model(tree: DataFrame, registry: DataFrame) -> DataFrame:
@@ -118,25 +116,21 @@ def nodes_by_model(tree: DataFrame, registry: DataFrame) -> DataFrame:
 
 def section_standings(models: DataFrame) -> DataFrame:
     """One row per section `board` and model, with its `rank` and the map `items` of values to show."""
-    nodes = F.col("nodes")
 
-    def standing(board: str) -> Column:
-        own = nodes[board]
-        values = (
-            F.when(own["complete"], own["accuracy"]) if item == SUMMARY else nodes[item]["display"]
-            for item in SECTION_BOARDS[board]
-        )
-        items = F.map_from_arrays(F.lit(list(SECTION_BOARDS[board])), F.array(*values))
-        return F.struct(F.lit(board).alias("board"), own["accuracy"].alias("accuracy"), items.alias("items"))
+    def standing(board: str) -> str:
+        summary = f"if(nodes.{board}.complete, nodes.{board}.accuracy, NULL)"
+        values = {item: summary if item == SUMMARY else f"nodes.{item}.display" for item in SECTION_BOARDS[board]}
+        items = ", ".join(f"'{item}', {value}" for item, value in values.items())
+        return f"struct('{board}' AS board, nodes.{board}.accuracy AS accuracy, map({items}) AS items)"
 
-    rows = models.select("model", "display_name", F.inline(F.array(*map(standing, SECTION_BOARDS))))
-    return ranked(rows, ["board"], "int", rank=[best_first("accuracy"), "model"])
+    rows = models.selectExpr("model", "display_name", f"inline(array({', '.join(map(standing, SECTION_BOARDS))}))")
+    return materialize(ranked(rows, ["board"], "int", rank=[best_first("accuracy"), "model"]))
 
 
 def section_table(standings: DataFrame, board: str) -> DataFrame:
     """One section board as it is published."""
-    values = (_percent(F.col("items")[item]).alias(heading) for item, heading in SECTION_BOARDS[board].items())
-    return _in_rank_order(standings.where(F.col("board") == board), _model_heading(), *values)
+    values = (_percent(f"items.{item}", heading) for item, heading in SECTION_BOARDS[board].items())
+    return _in_rank_order(standings.where(F.col("board") == board), _MODEL, *values)
 
 
 def format_sensitivity(tallies: DataFrame) -> DataFrame:
@@ -164,9 +158,9 @@ def format_standings(sensitivity: DataFrame, models: DataFrame) -> DataFrame:
 
 def format_table(standings: DataFrame) -> DataFrame:
     """The format board as it is published."""
-    by_config = F.map_from_arrays("configs.config", "configs.accuracy")
-    values = (_percent(by_config[config]).alias(config) for config in CONFIGS)
-    return _in_rank_order(standings, _model_heading(), *_decimals(FORMAT_HEADINGS), *values)
+    scored = standings.withColumn("by_config", F.map_from_arrays("configs.config", "configs.accuracy"))
+    values = (_percent(f"by_config['{config}']", config) for config in CONFIGS)
+    return _in_rank_order(scored, _MODEL, *_decimals(FORMAT_HEADINGS), *values)
 
 
 def overall_standings(models: DataFrame, usage: DataFrame, sensitivity: DataFrame) -> DataFrame:
@@ -177,18 +171,14 @@ def overall_standings(models: DataFrame, usage: DataFrame, sensitivity: DataFram
 
 def overall_table(standings: DataFrame) -> DataFrame:
     """The overall board as it is published."""
-
-    def node(name: str, heading: str) -> Column:
-        return _percent(F.col("nodes")[name]["display"]).alias(heading)
-
     return _in_rank_order(
         standings,
-        node("overall", "Overall Acc"),
-        _model_heading(),
-        F.col("url").alias("Model Link"),
+        _percent("nodes.overall.display", "Overall Acc"),
+        _MODEL,
+        "url AS `Model Link`",
         *_decimals(USAGE_HEADINGS),
-        *(node(name, heading) for name, heading in OVERALL_BOARD.items()),
+        *(_percent(f"nodes.{node}.display", heading) for node, heading in OVERALL_BOARD.items()),
         *_decimals(FORMAT_HEADINGS),
-        F.col("org").alias("Organization"),
-        F.col("license").alias("License"),
+        "org AS Organization",
+        "license AS License",
     )

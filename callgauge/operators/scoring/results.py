@@ -8,6 +8,7 @@ from callgauge.functions import json_values as J
 from callgauge.functions.arrays import is_true, let
 from callgauge.functions.text import strip
 from callgauge.operators.ranking import latest
+from callgauge.operators.sizing import broadcast_if_small
 from callgauge.operators.testset.entries import all_entries
 from callgauge.operators.testset.function_docs import PROPERTIES
 from callgauge.session import spread
@@ -30,24 +31,47 @@ def scored_models(writes: DataFrame, cases: DataFrame) -> DataFrame:
     return results.join(_scored_entries(cases), "entry_id", "left_semi").select("model").distinct()
 
 
-def matched_results(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:
+def answered_cases(writes: DataFrame, cases: DataFrame) -> DataFrame:
+    """The cases that some write is about, so that a small batch need not parse all of them."""
+    written = broadcast_if_small(writes.select("entry_id").distinct())
+    answered = all_entries(cases).join(written, "entry_id", "left_semi").select("case_id")
+    return cases.join(broadcast_if_small(answered), "case_id", "left_semi")
+
+
+def _possibly_about(writes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Drop, ahead of any shuffle, the writes whose id spells out a category that no id in `entries` does."""
+    spelled = categories.category_of("entry_id")
+    wanted = broadcast_if_small(entries.select(spelled.alias("spelled")).distinct())
+    return writes.join(wanted, spelled == F.col("spelled"), "left_semi")
+
+
+def matched_results(writes: DataFrame, cases: DataFrame, registry: DataFrame, only: Column | None = None) -> DataFrame:
     """The current results of registered models for scored entries, with all columns of their case.
 
-    `syntax` and `tagged` say how the model was asked to write its calls, and `language` what they are in.
+    `only` is a condition on the entries. `syntax` and `tagged` say how the model was asked to write its
+    calls, and `language` what they are in.
     """
-    registered = current_results(writes).join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
-    asked_for = F.coalesce(prompt_formats.setting("config", "ret_fmt"), F.lit("python"))
+    entries = _scored_entries(cases)
+    if only is not None:
+        entries = entries.where(only)
+        writes = _possibly_about(writes, entries)
+    current = current_results(writes.join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model"))
     # By now an entry has at most one row per registered model, so no key of this join is hot. The entries
     # are never broadcast: with their answer keys they are far larger than their files suggest.
-    return spread(registered, "entry_id").join(_scored_entries(cases).hint("merge"), "entry_id").withColumns(
+    return spread(current, "entry_id").join(entries.hint("merge"), "entry_id").withColumns(
         {
-            "syntax": F.when(F.col("is_fc_model"), "native").otherwise(asked_for),
+            "syntax": F.when(F.col("is_fc_model"), "native").otherwise(text_syntax()),
             "tagged": is_true(prompt_formats.setting("config", "tool_call_tag")),
             "language": categories.dataset_language("dataset"),
         }
     )
 
 
+def text_syntax() -> Column:
+    """The syntax in which an entry asks a prompt-mode model to write its calls."""
+    return F.coalesce(prompt_formats.setting("config", "ret_fmt"), F.lit("python"))
+
+
 def unmatched_results(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:
     """The results that cannot be scored, each with a `reason`."""
     reason = (
@@ -66,11 +90,6 @@ def unmatched_results(writes: DataFrame, cases: DataFrame, registry: DataFrame)
     )
 
 
-def single_turn(matched: DataFrame) -> DataFrame:
-    """The matched results that consist of one reply."""
-    return matched.where(categories.is_single_turn("category"))
-
-
 def with_calls(matched: DataFrame) -> DataFrame:
     """Add the decoding `status` and the typed `calls` of single-turn results; both are null for others."""
     wanted = categories.is_single_turn("category")
@@ -79,14 +98,14 @@ def with_calls(matched: DataFrame) -> DataFrame:
 
 
 def call_strings(matched: DataFrame) -> DataFrame:
-    """One row per decoded call, as Python source."""
+    """One row per decoded call of single-turn results, as Python source."""
     sources = calls.render("result", "syntax", "tagged")
-    return single_turn(matched).select("model", "entry_id", F.posexplode(sources).alias("call_no", "call_text"))
+    return matched.select("model", "entry_id", F.posexplode(sources).alias("call_no", "call_text"))
 
 
 def delimited_calls(results: DataFrame) -> DataFrame:
     """The call texts of replies that separate calls by a marker; the first two pieces echo the request."""
-    pieces = F.transform(F.split(J.string_in("result"), CALL_MARKER), strip)
+    pieces = F.transform(F.split(J.string_with("result", CALL_MARKER), CALL_MARKER), strip)
     texts = F.filter(pieces, lambda piece, position: (position >= 2) & (piece != ""))
     return results.select("model", "entry_id", F.posexplode(texts).alias("call_no", "call_text"))
 
@@ -94,8 +113,7 @@ def delimited_calls(results: DataFrame) -> DataFrame:
 def typed_literals(matched: DataFrame, language: str) -> DataFrame:
     """The string arguments of Java or JavaScript calls, read as the type that the case declares for them."""
     convert = {"java": literals.java_literal, "javascript": literals.js_literal}[language]
-    replies = with_calls(matched.where(F.col("category") == f"simple_{language}"))
-    replies = replies.withColumn("declared", J.as_dict(J.parse("function_docs"), f"[0]{PROPERTIES}"))
+    replies = with_calls(matched).withColumn("declared", J.as_dict(J.parse("function_docs"), f"[0]{PROPERTIES}"))
 
     def declared_string(argument: Column) -> Column:
         return (argument["kind"] == "string") & F.map_contains_key("declared", argument["param"])

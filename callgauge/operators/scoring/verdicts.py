@@ -8,12 +8,12 @@ from callgauge.operators.scoring import agentic, multi_turn, results, single_tur
 from callgauge.session import materialize
 
 
-def judge(writes: DataFrame, cases: DataFrame, registry: DataFrame) -> DataFrame:
+def judge(writes: DataFrame, cases: DataFrame, registry: DataFrame, only: Column | None = None) -> DataFrame:
     """The matched results with their `error_type` and `valid`, by the check that their category calls for.
 
-    All checks share one pass over the results.
+    All checks share one pass over the results. `only` is a condition on the entries to judge.
     """
-    matched = results.matched_results(writes, single_turn.with_answer_keys(cases), registry)
+    matched = results.matched_results(writes, single_turn.with_answer_keys(cases), registry, only)
     error = (
         F.when(categories.is_multi_turn("category"), multi_turn.conversation_outcome()["error_type"])
         .when(categories.is_agentic("category"), agentic.agentic_outcome()["error_type"])

@@ -123,7 +123,7 @@ def fit_boosted(train: DataFrame, learning_rates: Sequence[float], trees: int, s
         return as_vectors(np.column_stack(bins).astype(np.int8))
 
     bins = F.arrow_udf(binned, "array<tinyint>")("features").alias("bins")
-    passes = Passes(materialize(train.select(bins, F.expr(f"if({LABEL} = 0, -1, 1) AS sign"))))
+    passes = Passes(materialize(train.select(bins, F.expr(f"if({LABEL} = 0, -1, 1) AS sign")).hint("rebalance")))
     models = [[] for _ in learning_rates]
     while len(models[0]) < trees:
         shortlists = _shortlists(passes, models)

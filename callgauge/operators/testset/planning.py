@@ -103,7 +103,7 @@ def coverage(placements: DataFrame, sizes: DataFrame, registry: DataFrame) -> Da
 
 def failed_inferences(writes: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries whose latest write for a model is a failure, with its `reason` and all `failed_writes`."""
-    text = J.string_in("result")
+    text = J.string_with("result", FAILURE_PREFIX)
     reason = F.when(F.startswith(text, F.lit(FAILURE_PREFIX)), F.substr(text, F.lit(len(FAILURE_PREFIX) + 1)))
     results = (
         writes.select(*RESULT_KEY, "written_at", "write_id", reason.alias("reason"))

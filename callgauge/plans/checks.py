@@ -1,10 +1,10 @@
 """Jobs that show one step of scoring by itself: how replies decode, and what each check makes of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions import categories
 from callgauge.functions.arrays import is_true, record
+from callgauge.functions.categories import is_agentic, is_multi_turn, is_relevance, is_single_turn
 from callgauge.operators.scoring import agentic, multi_turn, results, single_turn
 from callgauge.operators.scoring.verdicts import report
 from callgauge.sources.readers import load, load_spread
@@ -19,24 +19,37 @@ def scoring_inputs(
     return read_writes(spark, data_dir, result_dir), cases, load(spark, data_dir, "model_registry")
 
 
-def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.matched_results(*scoring_inputs(spark, data_dir))
+def _matched(spark: SparkSession, data_dir: str, only: Column) -> DataFrame:
+    return results.matched_results(*scoring_inputs(spark, data_dir), only)
 
 
-def _decoded(spark: SparkSession, data_dir: str, *syntaxes: str) -> DataFrame:
-    replies = results.single_turn(_matched(spark, data_dir)).where(F.col("syntax").isin(*syntaxes))
-    return results.with_calls(replies).select("model", "entry_id", "status", "calls")
+def _conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _matched(spark, data_dir, is_multi_turn("category"))
 
 
-def _calls_with_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _decoded(spark: SparkSession, data_dir: str, *text_syntaxes: str) -> DataFrame:
+    """The decoded replies of prompt-mode models in the given syntaxes or, with none, of native models."""
     writes, cases, registry = scoring_inputs(spark, data_dir)
-    matched = results.matched_results(writes, single_turn.with_answer_keys(cases), registry)
-    return results.with_calls(results.single_turn(matched))
+    models, only = registry.where("is_fc_model"), is_single_turn("category")
+    if text_syntaxes:
+        models, only = registry.where("NOT is_fc_model"), only & results.text_syntax().isin(*text_syntaxes)
+    decoded = results.with_calls(results.matched_results(writes, cases, models, only))
+    return decoded.select("model", "entry_id", "status", "calls")
+
+
+def _typed_literals(spark: SparkSession, data_dir: str, language: str) -> DataFrame:
+    return results.typed_literals(_matched(spark, data_dir, F.col("category") == f"simple_{language}"), language)
+
+
+def _calls_with_answers(spark: SparkSession, data_dir: str, only: Column | bool = True) -> DataFrame:
+    writes, cases, registry = scoring_inputs(spark, data_dir)
+    keyed = single_turn.with_answer_keys(cases)
+    return results.with_calls(results.matched_results(writes, keyed, registry, is_single_turn("category") & only))
 
 
 def decode_native_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the replies of native function-calling models into typed calls."""
-    return _decoded(spark, data_dir, "native")
+    return _decoded(spark, data_dir)
 
 
 def decode_python_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +69,17 @@ def decode_xml_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_java_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the Java source literals in call arguments as the types that their parameters declare."""
-    return results.typed_literals(_matched(spark, data_dir), "java")
+    return _typed_literals(spark, data_dir, "java")
 
 
 def type_js_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JavaScript source literals in call arguments as the types that their parameters declare."""
-    return results.typed_literals(_matched(spark, data_dir), "javascript")
+    return _typed_literals(spark, data_dir, "javascript")
 
 
 def render_call_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every decoded call as Python source, whatever syntax the model used."""
-    return results.call_strings(_matched(spark, data_dir))
+    return results.call_strings(_matched(spark, data_dir, is_single_turn("category")))
 
 
 def split_delimited_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,51 +103,50 @@ def check_argument_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_single_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the replies that should hold exactly one call, naming the first rule that each breaks."""
-    concerned = ~categories.is_relevance("category") & ~single_turn.expects_parallel_calls()
-    verdicts = report(_calls_with_answers(spark, data_dir).where(concerned), single_turn.call_outcome())
+    concerned = ~is_relevance("category") & ~single_turn.expects_parallel_calls()
+    verdicts = report(_calls_with_answers(spark, data_dir, concerned), single_turn.call_outcome())
     return verdicts.drop("unmatched_answer", "valid_in_order")
 
 
 def check_parallel_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the replies that should hold several calls, both in any order and in the given one."""
-    concerned = ~categories.is_relevance("category") & single_turn.expects_parallel_calls()
-    return report(_calls_with_answers(spark, data_dir).where(concerned), single_turn.call_outcome())
+    concerned = ~is_relevance("category") & single_turn.expects_parallel_calls()
+    return report(_calls_with_answers(spark, data_dir, concerned), single_turn.call_outcome())
 
 
 def check_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether models call a function when one fits, and hold back when none does."""
-    replies = results.single_turn(_matched(spark, data_dir)).where(categories.is_relevance("category"))
+    replies = _matched(spark, data_dir, is_single_turn("category") & is_relevance("category"))
     outcome = record(error_type=single_turn.relevance_error(), has_call=single_turn.has_call())
     return report(results.with_calls(replies), outcome)
 
 
 def check_agentic_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge web-search and memory replies by whether the last chat message holds an accepted answer."""
-    replies = _matched(spark, data_dir).where(categories.is_agentic("category"))
+    replies = _matched(spark, data_dir, is_agentic("category"))
     return report(agentic.with_last_chat_step(replies), agentic.agentic_outcome())
 
 
 def check_multi_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge multi-turn conversations by turn count, missing calls, tool state and tool outputs."""
-    conversations = _matched(spark, data_dir).where(categories.is_multi_turn("category"))
-    return report(conversations, multi_turn.conversation_outcome())
+    return report(_conversations(spark, data_dir), multi_turn.conversation_outcome())
 
 
 def turn_missing_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the expected tool outputs that a model had not obtained by each turn."""
-    return multi_turn.missing_outputs(_matched(spark, data_dir))
+    return multi_turn.missing_outputs(_conversations(spark, data_dir))
 
 
 def turn_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the public attributes in which a model's tool state differs from the truth after each turn."""
-    return multi_turn.state_differences(_matched(spark, data_dir))
+    return multi_turn.state_differences(_conversations(spark, data_dir))
 
 
 def turn_method_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that a model called the expected methods in order, allowing other calls between them."""
-    return multi_turn.method_order(_matched(spark, data_dir))
+    return multi_turn.method_order(_conversations(spark, data_dir))
 
 
 def turn_unwanted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the conversations in which a model called tools in turns where it should have held back."""
-    return multi_turn.unwanted_calls(_matched(spark, data_dir))
+    return multi_turn.unwanted_calls(_conversations(spark, data_dir))

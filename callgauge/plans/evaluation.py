@@ -35,9 +35,8 @@ def evaluate_into(
     strict: bool = False,
 ) -> None:
     """Judge the writes, in all categories or the given ones, and record the outcome as a run of the store."""
-    judged = verdicts.judge(writes, cases, registry)
-    if categories is not None:
-        judged = judged.where(F.col("category").isin(*categories))
+    chosen = None if categories is None else F.col("category").isin(*categories)
+    judged = verdicts.judge(writes, cases, registry, chosen)
     evidence = F.when(~F.col("valid"), F.struct("entry_id", "error_type", "result", "accepted"))
     judged = materialize(judged.select(*SCORE_KEY, "config", "valid", evidence.alias("evidence")))
 

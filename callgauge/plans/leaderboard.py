@@ -6,6 +6,7 @@ Each reads the replies from the result store in `result_dir` if one is given, el
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callgauge.operators.scoring import boards, results, usage, verdicts
 from callgauge.operators.scoring.score_tree import roll_up
@@ -82,7 +83,8 @@ def format_sensitivity_board(
 ) -> DataFrame:
     """Measure how much each model's accuracy depends on the prompt format; publish `format_sensitivity.csv`."""
     writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    tallies = verdicts.tallies(verdicts.judge(writes, cases.where("format_pos IS NOT NULL"), registry))
+    picked = cases.where("format_pos IS NOT NULL")
+    tallies = verdicts.tallies(verdicts.judge(writes, picked, registry, F.isnotnull("config")))
     scored = registry.join(results.scored_models(writes, cases), "model")
     standings = boards.format_standings(boards.format_sensitivity(tallies), scored)
     with publishing(spark, out_dir, "format-board") as folder:

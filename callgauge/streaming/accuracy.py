@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgauge.operators.scoring import verdicts
+from callgauge.operators.scoring import results, verdicts
 from callgauge.session import materialize, output_folder
 from callgauge.sources.keyed_table import KeyedTable
 from callgauge.sources.readers import load, load_spread, load_stream
@@ -33,7 +33,7 @@ def stream_category_accuracy(
     scores = KeyedTable(spark, f"{state_dir}/scores", _SCORES, _SCORE_KEY)
 
     def apply_batch(writes: DataFrame, batch: int) -> None:
-        judged = verdicts.judge(writes, cases, registry)
+        judged = verdicts.judge(writes, results.answered_cases(writes, cases), registry)
         arrived = materialize(judged.selectExpr(*_VERDICT_KEY, "struct(written_at, write_id, valid) AS verdict"))
         earlier = known.read_matching(arrived.select(*_VERDICT_KEY), batch).withColumnRenamed("verdict", "earlier")
         newer = arrived.join(earlier, _VERDICT_KEY, "left").where("earlier IS NULL OR verdict > earlier")

@@ -173,6 +173,26 @@ def _literal_writes(entry_id, literals):
     return _with_own_model(entry_id, [[call] for call in [*calls, native("f", integer=7)]], is_native=True)
 
 
+def _misshapen(value):
+    """Copies of a JSON value in which one part at a time is of another kind, or missing."""
+    yield from (None, 7 if isinstance(value, (list, dict)) else [])
+    if isinstance(value, list):
+        yield from ([*value[:n], other, *value[n + 1 :]] for n, item in enumerate(value) for other in _misshapen(item))
+    if isinstance(value, dict):
+        yield from (value | {key: other} for key, item in value.items() for other in _misshapen(item))
+        yield from ({key: item for key, item in value.items() if key != gone} for gone in value)
+
+
+_SOUND_DOCS, _SOUND_ANSWERS = (
+    [document("f", ["rows"], rows=listing("array", "dict"))], [{"f": {"rows": [[{"k": [1]}]]}}]
+)
+_MISSHAPEN_CASES = [
+    case(dataset, 9001000 + number, docs, answers)
+    for dataset in ("multiple", "simple_javascript")
+    for number, (docs, answers) in enumerate(
+        [*product(_misshapen(_SOUND_DOCS), [_SOUND_ANSWERS]), *product([_SOUND_DOCS], _misshapen(_SOUND_ANSWERS))]
+    )
+]
 _NESTED = {"type": "dict", "description": "d", "properties": {"in": {"type": "float", "description": "d", "enum": [1]}}}
 _SLIPS = document(
     "slips",
@@ -206,6 +226,7 @@ _NATIVE_REPLIES = (
 )
 
 EVAL_CASES = [
+    *_MISSHAPEN_CASES,
     *(
         case("simple_python", 9000100 + n, [document("m.f", **{name: spec})], [{"m.f": {name: [*values, ""]}}])
         for n, (name, (spec, values)) in enumerate(PYTHON_PARAMETERS.items())
@@ -238,6 +259,11 @@ EVAL_CASES = [
 ]
 
 MODEL_RESULTS = [
+    *(
+        written
+        for misshapen in _MISSHAPEN_CASES
+        for written in _with_own_model(misshapen["case_id"], ["f(rows=[{'k': 1}])", "f(rows='[]')", "f()"])
+    ),
     *(
         written
         for n, name in enumerate(PYTHON_PARAMETERS)

@@ -50,9 +50,14 @@ def _loose(value, ignored=" ,./-_*^"):
     return "".join(c for c in value if c not in ignored).lower().replace("'", '"') if isinstance(value, str) else value
 
 
+def _option_lists(options):
+    return {key: part(values, of=list) or [] for key, values in options.items()}
+
+
 def _dict_fault(given, option):
     if not (isinstance(given, dict) and isinstance(option, dict)):
         return "dict_key"
+    option = _option_lists(option)
     if given.keys() - option.keys() or any("" not in option[key] for key in option.keys() - given.keys()):
         return "dict_key"
     return "dict_value" if any(_loose(value) not in map(_loose, option[key]) for key, value in given.items()) else None
@@ -70,7 +75,7 @@ def _value_fault(value, option, kind, item_kind):
             )
         return (
             next(filter(None, map(_dict_fault, value, option)), None)
-            if len(value) == len(option)
+            if isinstance(option, list) and len(value) == len(option)
             else "list_dict_count"
         )
     if kind is str:
@@ -100,13 +105,14 @@ class Reply:
         found, docs = [], items(self.entry["function_docs"])
         for answer in items(self.entry["accepted"]):
             name, options = next(iter(answer.items())) if part(answer, of=dict) else (None, None)
-            doc = next((doc for doc in docs if name and part(doc, "name") == name), None)
-            found.append(doc and (name.replace(".", "_") if self.model["underscore_to_dot"] else name, options, doc))
+            doc = next((doc for doc in docs if isinstance(options, dict) and part(doc, "name") == name), None)
+            expected = doc and (name.replace(".", "_") if self.model["underscore_to_dot"] else name)
+            found.append(doc and (expected, _option_lists(options), doc))
         return found
 
     def argument(self, value, spec, options):
         """Whether the parameter is a variable, and the argument's error."""
-        tag, item_tag = part(spec, "type"), part(spec, "items", "type")
+        tag, item_tag = part(spec, "type", of=str), part(spec, "items", "type", of=str)
         kind, item_kind = _kind_for(tag), _kind_for(item_tag)
         variable = _sample(options) not in (None, kind)
         if self.convert and not isinstance(value, str):
@@ -118,7 +124,7 @@ class Reply:
             type(o) is list and {*map(type, value)} - {item_kind, _sample(o)} for o in options
         ):
             return variable, "type_error:nested"
-        tried = [option for option in options if variable or kind is not dict or option != ""] or [None]
+        tried = [option for option in options if variable or kind is not dict or option != ""] or [...]
         faults = [_value_fault(value, option, None if variable else kind, item_kind) for option in tried]
         return variable, f"value_error:{faults[-1]}" if all(faults) else None
 
@@ -126,15 +132,16 @@ class Reply:
         """Answer number, call number, parameter, variable and error of every argument that can be checked."""
         for answer_no, answer in enumerate(self.answers if self.calls else []):
             for call_no, (name, given) in enumerate(self.calls):
-                declared = part(answer[2], "parameters", "properties") if answer and name == answer[0] else {}
+                declared = part(answer[2], "parameters", "properties", of=dict) if answer and name == answer[0] else {}
                 for param in (given.keys() & declared.keys() & answer[1].keys()) if declared else ():
                     yield answer_no, call_no, param, *self.argument(given[param], declared[param], answer[1][param])
 
     def _faults(self, call, answer):
         (name, given), (expected, options, doc) = call, answer
-        declared = doc["parameters"]["properties"]
+        declared = part(doc, "parameters", "properties", of=dict) or {}
+        required = {name for name in part(doc, "parameters", "required", of=list) or [] if isinstance(name, str)}
         yield name != expected and "wrong_func_name"
-        yield set(doc["parameters"]["required"]) - set(given) and "missing_required"
+        yield required - set(given) and "missing_required"
         for param, value in given.items():
             known = param in declared and param in options
             yield self.argument(value, declared[param], options[param])[1] if known else "unexpected_param"

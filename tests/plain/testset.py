@@ -153,6 +153,7 @@ def lint(doc):
         return {("", "fields")}
     if set(doc["parameters"]) != {"type", "properties", "required"}:
         return {("", "fields")}
+    required = [name if isinstance(name, str) else json.dumps(name, separators=(",", ":")) for name in required]
     return {
         *_lint_parameters(properties, required),
         *((name, "unknown_required") for name in required if name not in properties),
@@ -170,7 +171,7 @@ _SCHEMA_TYPES = {
 
 def schema_nodes(members, prefix=""):
     """Path, old type, new type, format and description of each node below a properties object."""
-    for name, spec in (members or {}).items():
+    for name, spec in (part(members, of=dict) or {}).items():
         if isinstance(spec, dict):
             old = part(spec, "type", of=str)
             new = next((target for target, tags in _SCHEMA_TYPES.items() if old in tags.split()), "string")
@@ -185,14 +186,17 @@ def hinted(dataset, doc, spec):
     """A function's description, and a parameter's type and description, with language hints."""
     language = {"simple_java": "Java", "simple_javascript": "JavaScript"}.get(dataset)
     syntax = {"Java": "Java 8 SDK", None: "Python 3"}.get(language, language)
-    function = f"{doc.get('description') or ''} Note that the provided function is in {syntax} syntax."
-    tag, text = spec.get("type"), spec.get("description") or ""
+    function = f"{part(doc, 'description', of=str) or ''} Note that the provided function is in {syntax} syntax."
+    tag, text = part(spec, "type", of=str), part(spec, "description", of=str) or ""
     if language is None:
         return function, tag, text
     what = (
-        f"parameter can be of any type of {language} object" if tag == "any" else f"is {language} {tag} type parameter"
+        f"parameter can be of any type of {language} object"
+        if tag == "any"
+        else f"is {language} {tag or ''} type parameter"
     )
     text += f" This {what} in string representation."
-    if (language, tag) in (("Java", "Array"), ("Java", "ArrayList"), ("JavaScript", "array")):
+    is_list = (language, tag) in (("Java", "Array"), ("Java", "ArrayList"), ("JavaScript", "array"))
+    if is_list and part(spec, "items", "type", of=str) is not None:
         text += f" The list elements are of type {spec['items']['type']}; they are not in string representation."
     return function, "string", text

@@ -26,6 +26,14 @@ def described(value):
     return KIND_NAMES.get(type(value), "null"), text
 
 
+def declared_tags(reply):
+    doc = next(iter(items(reply.entry["function_docs"])), None)
+    declared = part(doc, "parameters", "properties", of=dict) or {}
+    return {
+        param: (part(spec, "type", of=str), part(spec, "items", "type", of=str)) for param, spec in declared.items()
+    }
+
+
 @pytest.mark.parametrize("syntax", ["native", "python", "json", "xml"])
 def test_decoding(spark, data, replies, syntax):
     def typed(found):
@@ -52,13 +60,12 @@ def test_literals_are_read_as_their_declared_type(spark, data, replies, convert,
     for tags, values in examples.items():
         assert [described(convert(text, *tags.split(":"))) for text in values] == list(map(described, values.values()))
     expected = [
-        (*reply.key, call_no, param, spec["type"], *described(convert(text, spec["type"], part(spec, "items", "type"))))
+        (*reply.key, call_no, param, tags[0], *described(convert(text, *tags)))
         for reply in replies
         if reply.convert is convert and not reply.entry["format"]
         for call_no, (_, given) in enumerate(reply.calls or [])
-        for doc in items(reply.entry["function_docs"])[:1]
-        for param, text in given.items()
-        if isinstance(text, str) and (spec := part(doc, "parameters", "properties", param))
+        for param, tags in declared_tags(reply).items()
+        if isinstance(text := given.get(param), str)
     ]
     job = checks.type_java_literals if convert is literals.java else checks.type_js_literals
     assert_same(job(spark, data.path), expected)

@@ -49,7 +49,7 @@ def test_reserved_names_are_renamed_and_nothing_else_changes(spark, data, out):
         for case in cases
         for n, answer in enumerate(items(case["accepted"]))
         for options in (part(answer, of=dict) or {}).values()
-        for name in options
+        for name in part(options, of=dict) or {}
     ]
     expected = [(*row, f"_{row[-1]}") for row in named if keyword.iskeyword(row[-1])]
     assert_same(testset.fix_reserved_params(spark, data.path, out), expected)
@@ -148,7 +148,7 @@ def test_toolkit_functions(spark, data, out):
     for entry in plain.entries(data["eval_cases"]):
         if any(word in entry["category"] for word in ("multi_turn", "web_search", "memory")):
             for number, row in enumerate(row for name in plain.classes(entry) or [] for row in docs[name]):
-                name, holds = part(parse(row["doc"]), "name"), filter(None, entry["missed_function"] or [])
+                name, holds = part(parse(row["doc"]), "name", of=str), filter(None, entry["missed_function"] or [])
                 turns = [
                     held["turn"]
                     for held in holds
