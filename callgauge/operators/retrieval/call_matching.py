@@ -87,7 +87,7 @@ def _anchors(signatures: DataFrame) -> DataFrame:
     )
     key = ["hub", "head", "anchor"]
     rarity = f"struct(if(anchor = '' AND count <= {_FEW_APIS}, 0, count), anchor)"
-    counted = options.join(options.groupBy(*key).count(), key)
+    counted = options.join(options.groupBy(*key).count().hint("merge"), key)
     return counted.groupBy("hub", "head", "api_id").agg(F.expr(f"min({rarity}).anchor AS anchor"))
 
 
@@ -114,7 +114,7 @@ def match_calls(responses: DataFrame, questions: DataFrame, apis: DataFrame) ->
         questions.select("question_id", "hub", "domain"),
     )
     replies = materialize(spread(replies.withColumn("candidate", _candidate()).drop("text").distinct(), "response_id"))
-    signatures = materialize(_signatures(apis))
+    signatures = materialize(spread(_signatures(apis), "api_id"))
     anchors = materialize(_anchors(signatures))
 
     lengths = anchors.groupBy("hub", "head").agg(F.expr("collect_set(length(anchor)) AS lengths"))

@@ -67,7 +67,7 @@ def hit_rates(hits: dict[str, DataFrame], apis: DataFrame, questions: DataFrame)
     key = ["question_id", "api_id"]
     asked = questions.select("hub", *key).join(apis, "api_id", "left_semi")
     for retriever, found in hits.items():
-        asked = asked.join(found.selectExpr(*key, f"rank AS {retriever}"), key, "left")
+        asked = asked.join(found.selectExpr(*key, f"rank AS {retriever}").hint("merge"), key, "left")
     ranks = asked.unpivot("hub", list(hits), "retriever", "rank")
     return ranks.groupBy("hub", "retriever").agg(
         F.expr("count(*) AS questions"),

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -64,9 +65,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def parallelism(rows: DataFrame) -> int:
-    """The partition count for a stage whose cost is computation rather than bytes."""
+    """The partition count for a stage whose cost is computation: one per core, or more if so configured."""
     spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(PARTITIONS_SETTING, None) or 0))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

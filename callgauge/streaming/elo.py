@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.operators.ratings.elo import sequential_elo
 from callgauge.operators.ratings.games import category_games
+from callgauge.operators.sizing import broadcast_if_small
 from callgauge.session import materialize, output_folder
 from callgauge.sources.keyed_table import KeyedTable
 from callgauge.sources.readers import load_stream
@@ -16,14 +17,14 @@ _POOL = ["category", "stage"]
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
-def _replay_spans(arrived: DataFrame, settled: DataFrame, lateness: int) -> DataFrame:
+def _replay_spans(arrived: DataFrame, settled: DataFrame, lateness_hours: float) -> DataFrame:
     """Per category with new games: the time to `resume` from (null for the start), and the next `horizon`."""
     reach = arrived.groupBy("category").agg(F.expr("min(time) AS earliest"), F.expr("max(time) AS newest"))
     marks = settled.groupBy("category").agg(F.expr("max(horizon) AS settled_until"))
     return reach.join(marks, "category", "left").selectExpr(
         "category",
         "if(earliest >= settled_until, settled_until, NULL) AS resume",
-        f"greatest(settled_until, newest - {lateness}) AS horizon",
+        f"greatest(settled_until, newest - {round(lateness_hours * _MICROSECONDS_PER_HOUR)}) AS horizon",
     )
 
 
@@ -50,7 +51,7 @@ def stream_elo(
         arrived = materialize(category_games(battles))
         history.upsert(arrived, batch)
         settled = ratings.read(batch).where("stage = 'settled'")
-        spans = materialize(_replay_spans(arrived, settled, round(usual_lateness_hours * _MICROSECONDS_PER_HOUR)))
+        spans = broadcast_if_small(_replay_spans(arrived, settled, usual_lateness_hours))
         since = spans.selectExpr("if(count(resume) = count(*), min(resume), NULL)").first()[0]
 
         def in_span(games: DataFrame) -> DataFrame:

@@ -4,11 +4,26 @@ A batch reads those tables as they were before it, and writes under its own numb
 batch after a stop, it computes the same rows, and the writes that were already committed are skipped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from callgauge.session import small_table
+from callgauge.session import PARTITIONS_SETTING, parallelism, small_table
+
+
+@contextmanager
+def _state_partitions(arriving: DataFrame) -> Iterator[None]:
+    """Unless it is configured, give a starting stream one state partition per core; it can never merge them."""
+    settings = arriving.sparkSession.conf
+    unconfigured = settings.get(PARTITIONS_SETTING, None) is None
+    if unconfigured:
+        settings.set(PARTITIONS_SETTING, parallelism(arriving))
+    try:
+        yield
+    finally:
+        if unconfigured:
+            settings.unset(PARTITIONS_SETTING)
 
 
 def run_stream(
@@ -26,7 +41,8 @@ def run_stream(
         .option("checkpointLocation", f"{state_dir}/progress")
         .foreachBatch(lambda batch, number: apply_batch(in_main_session.union(batch), number))
     )
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with _state_partitions(arriving):
+        query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:
