@@ -20,11 +20,15 @@ def _storable(text: str) -> str:
     return text if text.isascii() else text.encode("utf-8", "backslashreplace").decode()
 
 
-def _compact(value: Any) -> str:
+def _kind_and_text(value: Any) -> tuple[str, str]:
     if isinstance(value, (list, dict)):
         # The round trip turns keys of other kinds into strings, so that they can be sorted.
         value = json.loads(json.dumps(value))
-    return _storable(_COMPACT_JSON.encode(value))
+    return _KINDS.get(type(value), "null"), _storable(_COMPACT_JSON.encode(value))
+
+
+def _typed_call(name: str, arguments: dict) -> tuple:
+    return _storable(name), [(_storable(param), *_kind_and_text(value)) for param, value in arguments.items()]
 
 
 def _decode(result: str | None, syntax: str | None, tagged: bool) -> tuple | None:
@@ -32,10 +36,7 @@ def _decode(result: str | None, syntax: str | None, tagged: bool) -> tuple | Non
         return None
     status, calls = read_calls(loads(result), syntax, tagged)
     try:
-        return status, calls and [
-            (_storable(name), [(_storable(k), _KINDS.get(type(v), "null"), _compact(v)) for k, v in args.items()])
-            for name, args in calls
-        ]
+        return status, None if calls is None else [_typed_call(*call) for call in calls]
     except (ValueError, RecursionError):
         return "failed", None
 
@@ -83,9 +84,4 @@ def last_chat_step(result: Column | str, syntax: Column | str) -> Column:
 
 def describe_json(text: Column | str) -> Column:
     """The `kind` and compact `value` of a JSON text, written like the arguments of decoded calls."""
-
-    def describe(raw: str) -> tuple[str, str]:
-        value = loads(raw)
-        return _KINDS.get(type(value), "null"), _compact(value)
-
-    return per_row(describe, "struct<kind: string, value: string>", text, repeats=True)
+    return per_row(lambda raw: _kind_and_text(loads(raw)), "struct<kind: string, value: string>", text, repeats=True)

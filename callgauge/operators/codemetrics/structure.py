@@ -6,14 +6,14 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgauge.functions.arrays import as_set, flat_map, let, one_of, or_empty, record, settled
+from callgauge.functions.arrays import as_set, flat_map, let, one_of, or_empty, record, settled, value_counts
 from callgauge.functions.batches import per_row
 from callgauge.functions.numbers import total
 from callgauge.functions.text import DOUBLE_QUOTED, SINGLE_QUOTED, find_all, or_blank
 from callgauge.operators.codemetrics.pairs import candidates, paired, shared_count, with_questions, with_score
 
 
-def _subtree_digests(tree: str) -> list[bytes]:
+def _subtree_digests(tree: str) -> list[str]:
     """128-bit digests of the outermost nodes and of all other nodes that contain a node."""
     text, opened, nodes = tree.encode(), [], []
     for bracket in re.finditer(rb"[()]", text):
@@ -24,7 +24,7 @@ def _subtree_digests(tree: str) -> list[bytes]:
     digests, outer_start = [], len(text)
     for start, end in reversed(nodes):
         if end <= outer_start or text.find(b"(", start + 1, end) >= 0:
-            digests.append(hashlib.blake2b(text[start:end], digest_size=16).digest())
+            digests.append(hashlib.blake2b(text[start:end], digest_size=16).hexdigest())
         outer_start = min(outer_start, start)
     return digests
 
@@ -32,24 +32,37 @@ def _subtree_digests(tree: str) -> list[bytes]:
 def _subtrees(trees: Column) -> Column:
     """The subtrees of an array of trees. Matching brackets takes a stack, which SQL expressions lack."""
 
-    def digests(forest: list[str | None] | None) -> list[bytes]:
+    def digests(forest: list[str | None] | None) -> list[str]:
         return [digest for tree in forest or () for digest in _subtree_digests(tree or "")]
 
-    return per_row(digests, "array<binary>", trees)
+    return per_row(digests, "array<string>", trees)
+
+
+def _occurrences_among(counted: Column, own: Column) -> Column:
+    """The total count of those `value_counts` that are in `own`. The intersection keeps their order."""
+
+    def walk(shared: Column) -> Column:
+        def step(state: Column, item: Column) -> Column:
+            found = record(next=state["next"] + 1, matched=state["matched"] + item["count"])
+            return F.when(item["value"] == F.get(shared, state["next"]), found).otherwise(state)
+
+        return F.aggregate(counted, F.expr("struct(0 AS next, 0 AS matched)"), step)["matched"]
+
+    return let(F.array_intersect(counted["value"], own), walk)
 
 
 def syntax_scores(responses: DataFrame, questions: DataFrame) -> DataFrame:
     """How many of the references' subtrees each program has too, and minus its number of syntax errors."""
-    references = questions.select("question_id", _subtrees(F.col("refs.tree")).alias("wanted"))
-    programs = with_questions(candidates(responses, "tree"), references)
-    counts = programs.withColumn("own", _subtrees(F.array("tree"))).selectExpr(
-        "response_id",
-        "model",
-        "size(filter(wanted, subtree -> array_contains(own, subtree))) AS matched",
-        "size(wanted) AS total",
-        "-regexp_count(tree, 'ERROR') AS error_score",
+    references = questions.withColumn("subtrees", _subtrees(F.col("refs.tree"))).select(
+        "question_id", value_counts("subtrees").alias("wanted"), F.expr("size(subtrees) AS total")
+    )
+    counts = (
+        with_questions(candidates(responses, "tree"), references)
+        .withColumn("own", _subtrees(F.array("tree")))
+        .withColumn("matched", settled(_occurrences_among(F.col("wanted"), F.col("own"))))
     )
-    return with_score(counts).select("response_id", "model", "matched", "total", "score", "error_score")
+    errors = "-regexp_count(tree, 'ERROR') AS error_score"
+    return with_score(counts).selectExpr("response_id", "model", "matched", "total", "score", errors)
 
 
 def _numbered_edges(flow: Column) -> Column:

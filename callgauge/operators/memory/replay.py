@@ -8,6 +8,7 @@ on their state.
 
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from callgauge.sources.writers import export
 STORE = ["model", "scenario", "backend", "tier"]
 BACKENDS = ("kv", "vector")
 CHANGES = ("add", "replace", "remove", "clear")
+SEARCH = "search"
 
 # How many entries a tier holds and how long each may be; and what a key must look like.
 CORE_LIMITS = (7, 300)
@@ -31,14 +33,29 @@ KEY_PATTERN = "[a-z]++(?:_[a-z0-9]++)*+"
 _STATE = """time bigint, op_id bigint, next_slot int,
     entries array<struct<entry: string, text: string, op_id: bigint, embedding: array<float>>>"""
 SNAPSHOT_SCHEMA = "".join(f"{name} string, " for name in STORE) + _STATE
-_REPLAYED = f"op string, outcome string, new_slot int, size_after int, text string, embedding array<float>, {_STATE}"
+_REPLAYED = f"op string, {_STATE}, text string, embedding array<float>, outcome string, new_slot int, size_after int"
 _SNAPSHOT = "snapshot"
 
 
-def _outcome(step, entry: str | None, entries: dict) -> str:
-    """The first reason for which a store refuses a change, else ok. The backends check in different orders."""
+class _Replayed(NamedTuple):
+    """One row of `_REPLAYED`: the outcome of a change, a search with what it could see, or a final snapshot."""
+
+    op: str
+    time: int
+    op_id: int
+    next_slot: int | None = None
+    entries: list | None = None
+    text: str | None = None
+    embedding: list | None = None
+    outcome: str | None = None
+    new_slot: int | None = None
+    size_after: int | None = None
+
+
+def _refusal(step, entry: str | None, entries: dict) -> str | None:
+    """The first reason for which a store refuses a change, if any. The backends check in different orders."""
     capacity, longest = CORE_LIMITS if step.tier == "core" else ARCHIVE_LIMITS
-    full, too_long = len(entries) >= capacity, step.length > longest
+    full, too_long = len(entries) >= capacity, len(step.text) > longest
     if step.op == "add" and step.backend == "kv":
         checks = {"full": full, "too_long": too_long, "bad_key": not step.key_fits, "duplicate_key": entry in entries}
     elif step.op == "add":
@@ -47,43 +64,40 @@ def _outcome(step, entry: str | None, entries: dict) -> str:
         checks = {"not_found": entry not in entries, "too_long": too_long}
     else:
         checks = {"not_found": step.op == "remove" and entry not in entries}
-    return next((reason for reason, fails in checks.items() if fails), "ok")
+    return next(filter(checks.get, checks), None)
 
 
-def _replay_store(steps: Iterator) -> Iterator[tuple]:
+def _replay_store(steps: Iterator) -> Iterator[_Replayed]:
     entries, next_slot = {}, 0
-    for _, copies in groupby(steps, lambda step: step.op_id):
+    for place, copies in groupby(steps, lambda step: (step.time, step.op_id)):
         step = next(copies)
-        place = (step.time, step.op_id)
         if step.op == _SNAPSHOT:
             entries, next_slot = {held["entry"]: tuple(held.values()) for held in step.entries}, step.next_slot
-        elif step.op not in CHANGES:
-            yield step.op, None, None, None, step.text, step.embedding, *place, None, list(entries.values())
+        elif step.op == SEARCH:
+            yield _Replayed(SEARCH, *place, entries=list(entries.values()), text=step.text, embedding=step.embedding)
         else:
-            takes_slot = step.op == "add" and step.backend == "vector"
+            takes_slot, new_slot = step.op == "add" and step.backend == "vector", None
             entry = str(next_slot) if takes_slot else step.entry
-            outcome, new_slot = _outcome(step, entry, entries), None
+            refusal = _refusal(step, entry, entries)
             if step.op == "clear":
                 entries, next_slot = {}, 0
-            elif outcome == "ok" and step.op == "remove":
-                del entries[entry]
-            elif outcome == "ok":
+            elif step.op == "remove":
+                entries.pop(entry, None)
+            elif not refusal:
                 entries[entry] = (entry, step.text, step.op_id, step.embedding)
                 if takes_slot:
                     new_slot, next_slot = next_slot, next_slot + 1
-            yield step.op, outcome, new_slot, len(entries), None, None, *place, None, None
-    yield _SNAPSHOT, None, None, None, None, None, *place, next_slot, list(entries.values())
+            yield _Replayed(step.op, *place, outcome=refusal or "ok", new_slot=new_slot, size_after=len(entries))
+    yield _Replayed(_SNAPSHOT, *place, next_slot, list(entries.values()))
 
 
 def _steps(ops: DataFrame) -> DataFrame:
+    entry = "if(backend = 'kv', mem_key, CAST(slot AS string)) AS entry"
     return (
-        ops.where(F.col("backend").isin(*BACKENDS))
+        ops.where(F.col("backend").isin(*BACKENDS) & F.col("op").isin(*CHANGES, SEARCH))
         .fillna("", ["mem_key", "text"])
-        .withColumn("key_fits", fits("mem_key", KEY_PATTERN))
-        .selectExpr(
-            *STORE, "unix_micros(ts) AS time", "op_id", "op", "key_fits", "text", "length(text) AS length", "embedding",
-            "if(backend = 'kv', mem_key, CAST(slot AS string)) AS entry", "0L AS epoch",
-        )
+        .withColumns({"epoch": F.lit(0), "time": F.unix_micros("ts"), "key_fits": fits("mem_key", KEY_PATTERN)})
+        .selectExpr(*STORE, "epoch", "time", "op_id", "op", entry, "key_fits", "text", "embedding")
     )
 
 
@@ -94,7 +108,7 @@ def _fold(steps: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def _fold_in_legs(steps: DataFrame, snapshot: DataFrame, busy_stores: DataFrame) -> DataFrame:
-    spark, order = steps.sparkSession, ["time", "op_id"]
+    spark, order, is_snapshot = steps.sparkSession, ["time", "op_id"], F.col("op") == _SNAPSHOT
     busy = steps.join(busy_stores, STORE, "left_semi").distinct().selectExpr("*", "CAST(op = 'clear' AS int) AS clears")
     busy = running_total(busy, "clears", order, STORE).withColumn("epoch", F.col("so_far"))
     busy = ranked(busy, [*STORE, "epoch"], step_no=order).selectExpr(
@@ -107,16 +121,17 @@ def _fold_in_legs(steps: DataFrame, snapshot: DataFrame, busy_stores: DataFrame)
 
     for leg in range((in_legs.agg(F.max("leg")).first()[0] or 0) + 1):
         replayed = export(_fold(in_legs.where(F.col("leg") == leg), snapshot), f"{folder}/replayed/{leg}")
-        snapshot = replayed.where(F.col("op") == _SNAPSHOT)
-    everything = spark.read.schema(snapshot.schema).parquet(f"{folder}/replayed/*")
-    return everything.where(F.col("op") != _SNAPSHOT).unionByName(latest(snapshot, STORE, ["epoch"]))
+        continuing = in_legs.where(F.col("leg") == leg + 1).select(*STORE, "epoch").distinct()
+        snapshot = replayed.where(is_snapshot).join(continuing, continuing.columns, "left_semi")
+    everything = spark.read.schema(replayed.schema).parquet(f"{folder}/replayed/*")
+    return everything.where(~is_snapshot).unionByName(latest(everything.where(is_snapshot), STORE, order))
 
 
 def replay(ops: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     """Apply operations by time and id, to empty stores or to those of an earlier `snapshot`.
 
-    A change gives a row with its `outcome`, `new_slot` and `size_after`. Any other operation gives a row
-    with the `entries` held at that moment, oldest first. Operations that the snapshot has passed are skipped.
+    A change gives a row with its `outcome`, `new_slot` and `size_after`. A search gives a row with the
+    `entries` held at that moment, oldest first. Operations that the snapshot has passed are skipped.
     Use `outcomes` and `snapshots` to take the result apart.
     """
     steps = _steps(ops)
@@ -129,9 +144,9 @@ def replay(ops: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     return _fold(steps, snapshot) if busy.isEmpty() else _fold_in_legs(steps, snapshot, broadcast_if_small(busy))
 
 
-def changes(ops: DataFrame, *also: str) -> DataFrame:
-    """The operations that can change a store, and those of the other given kinds."""
-    return ops.where(F.col("op").isin(*CHANGES, *also))
+def changes(ops: DataFrame) -> DataFrame:
+    """The operations that can change a store."""
+    return ops.where(F.col("op").isin(*CHANGES))
 
 
 def outcomes(replayed: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from callgauge.functions.arrays import let, record
 from callgauge.functions.numbers import TIE_DECIMALS, all_finite, dot, total
 from callgauge.functions.text import words
-from callgauge.operators.memory.replay import changes, replay
+from callgauge.operators.memory.replay import SEARCH, replay
 from callgauge.operators.retrieval.keywords import saturation
 
 
 def _searches(ops: DataFrame, backend: str) -> DataFrame:
-    return replay(changes(ops.where(F.col("backend") == backend), "search")).where("op = 'search'")
+    return replay(ops.where(F.col("backend") == backend)).where(F.col("op") == SEARCH)
 
 
 def _best(searches: DataFrame, scores: Column, tie_break: str, count: int) -> DataFrame:

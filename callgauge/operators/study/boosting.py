@@ -124,6 +124,7 @@ def fit_boosted(train: DataFrame, learning_rates: Sequence[float], trees: int, s
 
     bins = F.arrow_udf(binned, "array<tinyint>")("features").alias("bins")
     passes = Passes(materialize(train.select(bins, F.expr(f"if({LABEL} = 0, -1, 1) AS sign")).hint("rebalance")))
+    # While the models grow, their stumps hold bin numbers in place of thresholds.
     models = [[] for _ in learning_rates]
     while len(models[0]) < trees:
         shortlists = _shortlists(passes, models)
@@ -162,6 +163,7 @@ def _permutation_drops(validation: DataFrame, model: list[Stump], used: list[int
     """The mean loss of refusal F1 when each used feature is shuffled among the tasks.
 
     Votes add up by feature, so shuffling a feature only swaps that feature's part of the sum between tasks.
+    Shuffle 0 pairs each task with itself and gives the baseline.
     """
     by_feature = [[stump for stump in model if stump.feature == feature] for feature in used]
     tasks = validation.select(
@@ -175,10 +177,8 @@ def _permutation_drops(validation: DataFrame, model: list[Stump], used: list[int
         .join(seated.selectExpr("shuffle", "seat", "parts AS donated"), "seat")
     )
     guesses = "zip_with(parts, donated, (own, other) -> int(margin + (other - own) > 0))"
-    counts = confusions(
-        swapped.selectExpr(LABEL, f"concat(array_repeat(int(NULL), shuffle * {len(used)}), {guesses}) AS predictions"),
-        (SHUFFLES + 1) * len(used),
-    )
+    predicted = swapped.withColumn("predictions", F.expr(guesses))
+    counts = confusions(predicted, (SHUFFLES + 1) * len(used), offset=f"shuffle * {len(used)}")
     scores = np.array([confusion.refusal_f1 for confusion in counts]).reshape(SHUFFLES + 1, len(used))
     return (scores[0] - scores[1:]).mean(axis=0).tolist()
 
@@ -191,10 +191,9 @@ def importances(matrix: DataFrame, model: list[Stump], features: list[str], seed
             weights[stump.feature] += abs(stump.vote)
     drops = dict(zip(weights, _permutation_drops(matrix.where("split = 'validation'"), model, list(weights), seed)))
     rows = ((name, weights[n] / (weights.total() or 1), drops.get(n, 0.0)) for n, name in enumerate(features))
+    schema = "feature string, model_importance double, permutation_importance double"
     return ranked(
-        small_table(
-            matrix.sparkSession, rows, "feature string, model_importance double, permutation_importance double"
-        ),
+        small_table(matrix.sparkSession, rows, schema),
         dtype="int",
         model_rank=[F.desc("model_importance"), "feature"],
         permutation_rank=[F.desc("permutation_importance"), "feature"],

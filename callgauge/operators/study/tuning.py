@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callgauge.operators.study.profiling import LABEL
 from callgauge.session import materialize, small_table
@@ -56,10 +57,11 @@ class Confusion(NamedTuple):
         return self.class_scores(0)[2]
 
 
-def confusions(predicted: DataFrame, count: int) -> list[Confusion]:
-    """One confusion per position of the `predictions` arrays, which have `count` items."""
-    cells = predicted.selectExpr(f"{LABEL} <> 0 AS label", "posexplode(predictions) AS (position, predicted)")
-    found = Counter({row[:3]: row[3] for row in cells.groupBy("position", "label", "predicted").count().collect()})
+def confusions(predicted: DataFrame, count: int, offset: str = "0") -> list[Confusion]:
+    """The confusions of `count` models. A row's `predictions` are those of the models from `offset` on."""
+    cells = predicted.selectExpr("*", "posexplode(predictions) AS (position, predicted)")
+    counted = cells.groupBy(F.expr(f"{offset} + position"), F.expr(f"{LABEL} <> 0"), "predicted").count()
+    found = Counter({row[:3]: row[3] for row in counted.collect()})
     return [Confusion(*(found[at, label, guess] for label in (0, 1) for guess in (0, 1))) for at in range(count)]
 
 

@@ -21,8 +21,8 @@ def has_python_documents() -> Column:
     return F.isnotnull("function_docs") & ~F.contains("dataset", F.lit("java"))
 
 
-def descend(roots: Column, children: Callable[[Column], Column]) -> Column:
-    """`roots` and all their descendants within a case's documents, level by level.
+def descend(roots: Column, children: Callable[[Column], Column], text: Column | str) -> Column:
+    """`roots` and all their descendants within the JSON `text`, level by level.
 
     No document nests deeper than its text has braces, which bounds the walk without limiting it.
     """
@@ -31,6 +31,6 @@ def descend(roots: Column, children: Callable[[Column], Column]) -> Column:
         advanced = record(seen=F.concat(walk["seen"], walk["level"]), level=flat_map(walk["level"], children))
         return F.when(F.array_size(walk["level"]) == 0, walk).otherwise(advanced)
 
-    levels = F.sequence(F.lit(0), F.regexp_count("function_docs", F.lit(r"\{")))
+    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"\{")))
     start = let(or_empty(roots), lambda level: record(seen=F.slice(level, 1, 0), level=level))
     return F.aggregate(levels, start, deeper, lambda walk: walk["seen"])

@@ -105,6 +105,7 @@ def lint_documents(cases: DataFrame) -> DataFrame:
     parameters = descend(
         _parameters(doc, PROPERTIES),
         lambda outer: F.when(outer["kind"] == "dict", _parameters(outer["spec"], ".properties", outer["path"])),
+        F.to_json(doc),
     )
     undefined = F.array_except(required, F.map_keys(J.as_dict(doc, PROPERTIES)))
     findings = F.concat(
@@ -116,7 +117,7 @@ def lint_documents(cases: DataFrame) -> DataFrame:
     complaint = classify(F.col("rule"), {message: [rule] for rule, message in MESSAGES.items()})
     return (
         cases.where(has_python_documents())
-        .select("case_id", "function_docs", F.inline(documents()))
+        .select("case_id", F.inline(documents()))
         .withColumn("required", required_names)
         .select(
             "case_id",

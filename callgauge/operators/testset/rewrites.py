@@ -201,7 +201,7 @@ def to_json_schema(cases: DataFrame) -> DataFrame:
     def top_level(item: Column) -> Column:
         return _property_nodes(item["func_no"], F.array(), _under_parameters(), J.at(item["doc"], ".parameters"))
 
-    walked = descend(flat_map(documents(), top_level), _nodes_below)
+    walked = descend(flat_map(documents(), top_level), _nodes_below, "function_docs")
     return (
         cases.withColumn("changes", F.transform(walked, lambda node: node.dropFields("spec")))
         .transform(apply_edits, "function_docs", flat_map("changes", edits))

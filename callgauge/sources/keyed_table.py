@@ -25,9 +25,7 @@ class KeyedTable:
         self.key = list(key)
         self.merge_after = merge_after
 
-    def read(
-        self, before: int | None = None, keys: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before: int | None = None, keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or those current before a version. `keys` selects by key ahead of the merge."""
         parts = self.versions.live_parts(before)
         if not parts:

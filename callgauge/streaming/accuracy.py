@@ -15,6 +15,15 @@ _VERDICTS = """model string, category string, entry_id string,
 _SCORES = "model string, category string, correct_count bigint, total_count bigint, accuracy double"
 
 
+def _score_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/scores", _SCORES, _SCORE_KEY)
+
+
+def live_category_accuracy(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Read the scores that `stream_category_accuracy` has published so far."""
+    return _score_table(spark, state_dir).read()
+
+
 def stream_category_accuracy(
     spark: SparkSession,
     data_dir: str,
@@ -30,7 +39,7 @@ def stream_category_accuracy(
     state_dir = output_folder(spark, state_dir, "live-accuracy")
     cases, registry = load_spread(spark, data_dir, "eval_cases"), load(spark, data_dir, "model_registry")
     known = KeyedTable(spark, f"{state_dir}/verdicts", _VERDICTS, _VERDICT_KEY)
-    scores = KeyedTable(spark, f"{state_dir}/scores", _SCORES, _SCORE_KEY)
+    scores = _score_table(spark, state_dir)
 
     def apply_batch(writes: DataFrame, batch: int) -> None:
         judged = verdicts.judge(writes, results.answered_cases(writes, cases), registry)
@@ -47,4 +56,4 @@ def stream_category_accuracy(
         scores.upsert(verdicts.accuracies(counts, *_SCORE_KEY), batch)
 
     run_stream(load_stream(spark, data_dir, "model_results", files_per_batch), state_dir, apply_batch, every)
-    return scores.read()
+    return live_category_accuracy(spark, state_dir)

@@ -28,6 +28,16 @@ def _replay_spans(arrived: DataFrame, settled: DataFrame, lateness_hours: float)
     )
 
 
+def _rating_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/ratings", _RATINGS, [*_POOL, "player"])
+
+
+def live_elo(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Read the ratings that `stream_elo` has published so far."""
+    live = _rating_table(spark, state_dir).read().where("stage = 'live'")
+    return live.selectExpr("category", "player AS agent", "rating", "battles")
+
+
 def stream_elo(
     spark: SparkSession,
     data_dir: str,
@@ -44,7 +54,7 @@ def stream_elo(
     """
     state_dir = output_folder(spark, state_dir, "live-elo")
     history = KeyedTable(spark, f"{state_dir}/games", _GAMES, ["category", "time", "battle_id"])
-    ratings = KeyedTable(spark, f"{state_dir}/ratings", _RATINGS, [*_POOL, "player"])
+    ratings = _rating_table(spark, state_dir)
     in_both_stages = "explode(array('live', 'settled')) AS stage"
 
     def apply_batch(battles: DataFrame, batch: int) -> None:
@@ -67,4 +77,4 @@ def stream_elo(
 
     arriving = load_stream(spark, data_dir, "battles", files_per_batch)
     run_stream(arriving.select("battle_id", "ts", "agent_a", "agent_b", "rating"), state_dir, apply_batch, every)
-    return ratings.read().where("stage = 'live'").selectExpr("category", "player AS agent", "rating", "battles")
+    return live_elo(spark, state_dir)

@@ -16,6 +16,15 @@ _WINDOWS = """window_start timestamp, runs bigint, failures bigint, success_rate
 _FEED = "run_id bigint, feed_no int, ts timestamp, agent string, output string"
 
 
+def _window_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/windows", _WINDOWS, ["window_start"])
+
+
+def live_success_rate(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Read the windows that `stream_success_rate` has published so far."""
+    return _window_table(spark, state_dir).read()
+
+
 def stream_success_rate(
     spark: SparkSession,
     data_dir: str,
@@ -33,7 +42,7 @@ def stream_success_rate(
     """
     state_dir = output_folder(spark, state_dir, "live-success-rate")
     tallies = KeyedTable(spark, f"{state_dir}/tallies", _TALLIES, ["window_start", "failing_agent"])
-    windows = KeyedTable(spark, f"{state_dir}/windows", _WINDOWS, ["window_start"])
+    windows = _window_table(spark, state_dir)
 
     def apply_batch(changed: DataFrame, batch: int) -> None:
         changed = materialize(changed)
@@ -58,7 +67,13 @@ def stream_success_rate(
         .selectExpr("window.start AS window_start", "failing_agent", "runs", "failures")
     )
     run_stream(running, state_dir, apply_batch, every, "update")
-    return windows.read()
+    return live_success_rate(spark, state_dir)
+
+
+def live_error_feed(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Read the feed that `stream_error_feed` published last."""
+    folder = Versions(spark, f"{state_dir}/feed").latest()
+    return read_records(spark, f"{folder}/feed.parquet", _FEED) if folder else small_table(spark, [], _FEED)
 
 
 def stream_error_feed(
@@ -73,17 +88,14 @@ def stream_error_feed(
     state_dir = output_folder(spark, state_dir, "live-errors")
     feeds = Versions(spark, f"{state_dir}/feed")
 
-    def current() -> DataFrame:
-        folder = feeds.latest()
-        return read_records(spark, f"{folder}/feed.parquet", _FEED) if folder else small_table(spark, [], _FEED)
-
     def apply_batch(failed: DataFrame, batch: int) -> None:
         if batch not in feeds.committed():
-            newest = failed.unionByName(current().drop("feed_no")).distinct().orderBy(F.desc("run_id")).limit(length)
+            shown = live_error_feed(spark, state_dir).drop("feed_no")
+            newest = failed.unionByName(shown).distinct().orderBy(F.desc("run_id")).limit(length)
             numbered = newest.withColumn("feed_no", F.row_number().over(Window.orderBy(F.desc("run_id"))))
             with feeds.commit(batch) as folder:
                 numbered.write.parquet(f"{folder}/feed.parquet")
 
     failures = load_stream(spark, data_dir, "agent_runs", files_per_batch).where(FAILED)
     run_stream(failures.selectExpr("run_id", "ts", f"{AGENT_NAME} AS agent", "output"), state_dir, apply_batch, every)
-    return current()
+    return live_error_feed(spark, state_dir)

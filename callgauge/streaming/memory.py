@@ -11,6 +11,15 @@ from callgauge.sources.schemas import TABLES
 from callgauge.streaming.runner import run_stream
 
 
+def _store_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/stores", replay.SNAPSHOT_SCHEMA, STORE)
+
+
+def live_memory_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Read the entries of the stores that `stream_memory_state` has published so far."""
+    return _store_table(spark, state_dir).read().selectExpr(*STORE, "inline(entries)").drop("embedding")
+
+
 def stream_memory_state(
     spark: SparkSession,
     data_dir: str,
@@ -26,7 +35,7 @@ def stream_memory_state(
     """
     state_dir = output_folder(spark, state_dir, "live-memory")
     history = KeyedTable(spark, f"{state_dir}/operations", TABLES["memory_ops"], [*STORE, "op_id"])
-    stores = KeyedTable(spark, f"{state_dir}/stores", replay.SNAPSHOT_SCHEMA, STORE)
+    stores = _store_table(spark, state_dir)
 
     def apply_batch(ops: DataFrame, batch: int) -> None:
         arrived = materialize(ops.dropDuplicates(["op_id"]))
@@ -45,4 +54,4 @@ def stream_memory_state(
 
     arriving = replay.changes(load_stream(spark, data_dir, "memory_ops", files_per_batch))
     run_stream(arriving, state_dir, apply_batch, every)
-    return stores.read().selectExpr(*STORE, "inline(entries)").drop("embedding")
+    return live_memory_state(spark, state_dir)

@@ -106,6 +106,19 @@ def test_precisions_of_the_example_in_the_bleu_paper(spark, make_data):
     assert (found.matches, found.totals) == ([2, 0, 0, 0], [7, 6, 5, 4])
 
 
+def test_smoothed_scores_of_the_sentence_in_the_bleu_paper(spark, make_data):
+    written = "It is a guide to action which ensures that the military always obeys the commands of the party"
+    wanted = "It is a guide to action that ensures that the military will forever heed Party commands"
+    data = make_data(
+        api_questions=[{"question_id": 1, "hub": "h", "refs": [{"code": wanted}]}],
+        api_responses=[{"response_id": 1, "model": "m", "question_id": 1, "code": written}],
+    )
+    # The known scores of this pair under the smoothing methods 0 to 7.
+    scores = (0.4118, 0.4118, 0.4489, 0.4118, 0.4118, 0.4905, 0.4135, 0.4905)
+    expected = [(1, method, score) for method, score in enumerate(scores)]
+    assert_same(code_metrics.sentence_bleu_smoothing(spark, data.path), expected, tolerance=1e-4)
+
+
 def test_keyword_recall(spark, data):
     def mass(counts):
         return sum(

@@ -9,6 +9,7 @@ import pytest
 from callgauge.operators.ratings import elo
 from callgauge.plans import ratings
 from callgauge.session import small_table
+from tests.odd_rows import battle
 from tests.plain import ratings as plain
 from tests.plain.testset import part
 from tests.support import assert_same, grouped, newest_version, once, read_csv, read_jsonl, read_lines, records
@@ -67,6 +68,15 @@ def test_daily_elo(spark, data, any_size):
     assert_same(ratings.batched_elo(spark, data.path), expected)
 
 
+def test_days_are_utc_days_in_any_session_time_zone(spark, make_data):
+    data = make_data(battles=[battle("a", "b", minutes=23 * 60 + 59)])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        assert {str(row.day) for row in ratings.batched_elo(spark, data.path).collect()} == {"2025-03-01"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_published_ratings_are_the_penalised_optimum(spark, data, out, any_size):
     found = grouped(records(ratings.publish_agent_ratings(spark, data.path, out)), lambda row: row["category"])
     games, lines = plain.by_category(data["battles"]), read_lines(newest_version(out) / "ratings.txt")
