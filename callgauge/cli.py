@@ -6,19 +6,19 @@ from collections.abc import Callable, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.plans import (
+    api_scoring,
+    arena,
     checks,
     clusters,
-    code_metrics,
-    evaluation,
+    decoding,
     finetune,
-    imports,
+    function_docs,
     inference,
     leaderboard,
     memory,
-    monitoring,
     pages,
     ratings,
     refusal,
@@ -26,15 +26,13 @@ from callgauge.plans import (
     tasks,
     testset,
 )
-from callgauge.session import build_session
-from callgauge.sources.writers import export
-from callgauge.streaming import accuracy, elo, health
-from callgauge.streaming import memory as live_memory
+from callgauge.sources import imports
+from callgauge.streaming import live
 
-_MODULES = (
-    imports, testset, inference, checks, evaluation, leaderboard, ratings, monitoring, memory, retrieval, code_metrics,
-    finetune, pages, tasks, refusal, clusters, accuracy, elo, health, live_memory,
-)
+_MODULES = [
+    *(imports, testset, function_docs, inference, decoding, checks, leaderboard),
+    *(arena, ratings, memory, retrieval, api_scoring, finetune, pages, tasks, refusal, clusters, live),
+]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -91,7 +89,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the start of its table."""
     options = vars(build_parser().parse_args(arguments))
     job, master, path, rows = (options.pop(name) for name in ("job", "master", "save", "show"))
-    table = jobs()[job](build_session(master), **options)
+    builder = (
+        SparkSession.builder.appName(f"callgauge {job}")
+        .config("spark.ui.enabled", False)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        # Recording the Python call site of every column operation triples the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+    )
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    table = jobs()[job](spark, **options)
     if path:
-        table = export(table, path, "jsonl" if path.endswith(".jsonl") else "parquet")
+        file_format = "json" if path.endswith(".jsonl") else "parquet"
+        table.write.save(path, file_format)
+        table = spark.read.load(path, file_format, table.schema)
     table.show(rows, truncate=60)

@@ -1,113 +1,74 @@
-"""Typed JSON as VARIANT columns.
+"""Strict, typed JSON on top of Spark's VARIANT.
 
-Every accessor gives null for a value of another kind, and none fails on broken input, so rules about loosely
-shaped documents can be written without guards. The kinds are string, integer, float, boolean, null, list
-and dict; a number written with a point or an exponent is a float.
+Scoring depends on what kind of value a model wrote, and Spark's casts blur that: they turn 5 into "5" and
+back. The kinds here are string, integer, float, boolean, null, list and dict; a number written with a point
+or an exponent is a float. Nothing in this module fails on broken input.
 """
 
-from pyspark.sql import Column
+from itertools import chain
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.arrays import classify, let
-from callgauge.functions.text import DOUBLE_QUOTED, find_all
+# The types as which `try_variant_get` gives a JSON array or object, and null for any other value.
+LIST = "array<variant>"
+DICT = "map<string, variant>"
+
+# A JSON number and a JSON string. Possessive loops keep the regex engine's stack flat on long texts.
+NUMBER_PATTERN = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 
-# The first three letters of the SQL types that Spark gives to JSON values.
+# The kind of a value, by the first three letters of the SQL type that Spark gives it.
 _KIND_OF_TYPE = {
-    "string": ["STR"],
-    "integer": ["BIG"],
-    "float": ["DEC", "DOU"],
-    "boolean": ["BOO"],
-    "null": ["VOI"],
-    "list": ["ARR"],
-    "dict": ["OBJ"],
+    "STR": "string",
+    "BIG": "integer",
+    "DEC": "float",
+    "DOU": "float",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "list",
+    "OBJ": "dict",
 }
-NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
-def parse(text: Column | str) -> Column:
-    """The value of a well-formed JSON text, else null.
+def parse_strictly(text: Column | str, as_type: str = "variant") -> Column:
+    """The value of a well-formed JSON text, else null. With `LIST` or `DICT`, other values give null too.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first of two list items
-    rejects such leftovers.
+    Spark's parser ignores whatever follows the first value; parsing the text as the first of two list items
+    rejects such leftovers. Spark would also call an object broken that repeats a key, so this switches the
+    session to letting the last value win, as other JSON parsers do.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"end of text":1}]')))
-    return let(
-        framed,
-        lambda pair: F.when(
-            F.isnotnull(F.try_variant_get(pair, "$[1]['end of text']", "int")), at(pair, "[0]")
-        ),
-    )
-
-
-def at(value: Column | str, path: str) -> Column:
-    """The part of a value at a path such as `.items.type` or `[0]`; SQL null if it is absent."""
-    return F.try_variant_get(value, f"${path}", "variant")
-
-
-def as_list(value: Column | str, path: str = "") -> Column:
-    """The items of a JSON array."""
-    return F.try_variant_get(value, f"${path}", "array<variant>")
-
-
-def as_dict(value: Column | str, path: str = "") -> Column:
-    """The members of a JSON object as a map, sorted by key."""
-    return F.try_variant_get(value, f"${path}", "map<string, variant>")
-
-
-def members(value: Column | str, path: str = "") -> Column:
-    """The members of a JSON object as an array of `key` and `value`."""
-    return F.map_entries(as_dict(value, path))
-
-
-def as_string(value: Column | str, path: str = "") -> Column:
-    """The text of a JSON string. Unlike with a cast, numbers and containers give null."""
-    is_string = F.startswith(F.schema_of_variant(at(value, path) if path else value), F.lit("STRING"))
-    return F.when(is_string, F.try_variant_get(value, f"${path}", "string"))
+    whole = F.filter(F.array(framed), lambda pair: F.try_variant_get(pair, "$[1]['end of text']", "int").isNotNull())
+    return F.try_variant_get(F.get(whole, 0), "$[0]", as_type)
 
 
-def string_in(text: Column | str, path: str = "") -> Column:
-    """The JSON string that a JSON text is, or holds at `path`."""
-    return let(parse(text), lambda value: as_string(value, path))
+def string_at(value: Column | str, path: str = "$") -> Column:
+    """The JSON string at `path`. Unlike with a cast, numbers and containers give null."""
+    is_string = F.schema_of_variant(F.try_variant_get(value, path, "variant")).startswith("STRING")
+    return F.when(is_string, F.try_variant_get(value, path, "string"))
 
 
-def string_with(text: Column | str, phrase: str) -> Column:
-    """`string_in`, but null without parsing where the string cannot hold `phrase`, which JSON must not escape."""
-    return F.when(F.contains(text, F.lit(phrase)) | F.contains(text, F.lit("\\u00")), string_in(text))
-
-
-def member_text(text: Column | str, name: str) -> Column:
-    """The JSON text of one member of a JSON object, with its key order and the kinds of its numbers intact."""
-    return F.coalesce(quoted(string_in(text, f"['{name}']")), F.from_json(text, f"`{name}` string")[name])
-
-
-def kind(value: Column) -> Column:
+def kind_of(value: Column) -> Column:
     """The kind of a value. Whole numbers beyond 64 bits, which Spark keeps as decimals, are integers."""
     sql_type = F.regexp_replace(F.schema_of_variant(value), r"^DECIMAL\((19|[23]\d),0\)", "BIGINT")
-    return classify(F.substring(sql_type, 1, 3), _KIND_OF_TYPE)
-
-
-def is_blank(value: Column) -> Column:
-    """Whether the value is the empty string."""
-    return F.equal_null(F.try_variant_get(value, "$", "string"), F.lit(""))
-
-
-def quoted(text: Column) -> Column:
-    """The JSON text of a string."""
-    return F.to_json(text.cast("variant"))
-
-
-def _plain_number(token: Column) -> Column:
-    number = token.cast("double")
-    whole = F.when(F.rint(number) == number, number.try_cast("decimal(38, 0)").cast("string"))
-    return (
-        F.when(token == "true", "1")
-        .when(token == "false", "0")
-        .when(token.rlike(r"^-?\d+[.E]"), F.coalesce(whole, number.cast("string")))
-        .otherwise(token)
-    )
+    kinds = F.create_map(*map(F.lit, chain(*_KIND_OF_TYPE.items())))
+    return kinds[F.substring(sql_type, 1, 3)]
 
 
 def equality_key(value: Column) -> Column:
     """A text that two values share exactly if they are deeply equal, where 1, 1.0 and true are the same."""
-    tokens = find_all(F.to_json(value), rf"{DOUBLE_QUOTED}|[-+.\w]+|[\[\]{{}},:]+")
-    return F.array_join(F.transform(tokens, _plain_number), "")
+
+    def plain_number(token: Column) -> Column:
+        number = token.cast("double")
+        whole = F.when(F.rint(number) == number, number.try_cast("decimal(38, 0)").cast("string"))
+        return (
+            F.when(token == "true", "1")
+            .when(token == "false", "0")
+            .when(token.rlike(r"^-?\d+[.E]"), F.coalesce(whole, number.cast("string")))
+            .otherwise(token)
+        )
+
+    tokens = F.regexp_extract_all(F.to_json(value), F.lit(rf"{STRING_PATTERN}|[-+.\w]+|[\[\]{{}},:]+"), 0)
+    return F.array_join(F.transform(tokens, plain_number), "")

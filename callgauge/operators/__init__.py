@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks, grouped by the data that they work on."""
+"""Distributed algorithms that several jobs share: ranking large groups, and nearest-neighbour search."""

@@ -10,92 +10,84 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.operators.sizing import broadcast_if_small, groups_fit_a_task
-from callgauge.session import materialize, parallelism
+from callgauge.sources.folders import ensure_checkpoint_dir
 
-Order = Sequence[str | Column]
-
-
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:
-    """The first `count` rows of each group, with their `rank` from 1.
-
-    Spark trims every group to `count` rows per task before the shuffle, so a huge group does no harm.
-    """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank", place).where(f"rank <= {count}")
+# How many rows of one group may meet in a task, and how many narrow rows may be broadcast.
+TASK_ROWS_SETTING = "spark.callgauge.maxRowsPerTask"
+DEFAULT_TASK_ROWS = "100000"
 
-
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by the `order` columns."""
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+Order = Sequence[str | Column]
 
 
-def hash_sample(rows: DataFrame, identity: str, size: int, seed: int) -> DataFrame:
-    """At most `size` rows, drawn uniformly and the same however the table is split."""
-    return rows.orderBy(F.xxhash64(identity, F.lit(seed)), identity).limit(size)
+def groups_fit_a_task(rows: DataFrame, by: Sequence[str] = ()) -> bool:
+    """Count the rows of every group, and tell whether all are within the session's limit for a task."""
+    limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > limit).isEmpty()
 
 
-def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order, weight: str) -> DataFrame:
+def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Sort the rows into ranges, and tell each how much `weight` its group has `_before` that range."""
-    ordered = rows.repartitionByRange(parallelism(rows), *by, *order).sortWithinPartitions(*by, *order)
     # Range bounds come from a sample, so the rows are saved before anything relies on their placement.
-    ranges = materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
+    ranges = (
+        rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .checkpoint()
     )
     group = Window.partitionBy(*by)
     offsets = (
         ranges.groupBy(*by, "_range")
-        .agg(F.expr(f"sum({weight}) AS _held"), F.expr("min(_row) AS _first"))
+        .agg(F.sum(weight).alias("_held"), F.min("_row").alias("_first"))
         .withColumn("_before", F.sum("_held").over(group.orderBy("_range")) - F.col("_held"))
         .withColumn("_total", F.sum("_held").over(group))
+        .checkpoint()
     )
-    return ranges.join(broadcast_if_small(offsets), [*by, "_range"])
+    return ranges.join(F.broadcast(offsets) if groups_fit_a_task(offsets) else offsets, [*by, "_range"])
 
 
-def ranked(rows: DataFrame, by: Sequence[str] = (), dtype: str = "bigint", **orders: Order) -> DataFrame:
+def with_ranks(rows: DataFrame, by: Sequence[str] = (), dtype: str = "bigint", **orders: Order) -> DataFrame:
     """Number the rows of each group from 1, in one new column per named order. Orders must leave no ties."""
-    rows = materialize(rows)
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     if groups_fit_a_task(rows, by):
         group = Window.partitionBy(*by)
         return rows.withColumns(
             {name: F.row_number().over(group.orderBy(*order)).cast(dtype) for name, order in orders.items()}
         )
+    place = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast(dtype)
     for name, order in orders.items():
-        place = f"CAST(_before + _row - _first + 1 AS {dtype}) AS {name}"
-        rows = _in_ranges(rows, by, order, "1").select(*rows.columns, F.expr(place))
+        rows = _in_ranges(rows, by, order, F.lit(1)).select(*rows.columns, place.alias(name))
     return rows
 
 
-def running_total(rows: DataFrame, weight: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of column `weight` over each row and those before it (`so_far`), and over its group (`total`)."""
-    rows = materialize(rows)
+def with_running_total(rows: DataFrame, weight: Column, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of `weight` over each row and those before it (`so_far`), and over its group (`total`)."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     up_to_here = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if groups_fit_a_task(rows, by):
         so_far = F.sum(weight).over(up_to_here.partitionBy(*by).orderBy(*order))
         return rows.withColumns({"so_far": so_far, "total": F.sum(weight).over(Window.partitionBy(*by))})
     so_far = F.col("_before") + F.sum(weight).over(up_to_here.partitionBy(*by, "_range").orderBy("_row"))
-    return _in_ranges(rows, by, order, weight).select(*rows.columns, so_far.alias("so_far"), F.expr("_total AS total"))
+    return _in_ranges(rows, by, order, weight).select(
+        *rows.columns, so_far.alias("so_far"), F.col("_total").alias("total")
+    )
 
 
-def summarize_counts(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Exact statistics from rows that give each distinct `value` of a group with its `count`.
+def exact_quantiles(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """Quantiles per group, from rows that give each distinct non-null `value` with its `count`.
 
-    Gives `minimum`, `maximum`, and one quantile per name in `levels`, interpolated linearly at position
-    level * (n - 1) of the sorted values.
+    There is one column per name in `levels`, interpolated linearly at position level * (n - 1) of the sorted
+    values. Spark's own `percentile` would hold all distinct values of a group in one task.
     """
 
-    def quantile(name: str, level: float) -> Column:
-        position = f"{level}D * (total - 1)"
-        low, high = (f"min(value) FILTER (WHERE so_far > {side}({position}))" for side in ("floor", "ceil"))
-        return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position})) AS {name}")
-
-    placed = running_total(counts.select(*by, "value", "count"), "count", ["value"], by)
-    extremes = (F.expr("min(value) AS minimum"), F.expr("max(value) AS maximum"))
-    return placed.groupBy(*by).agg(*extremes, *(quantile(name, level) for name, level in levels.items()))
-
+    def quantile(level: float) -> Column:
+        position = level * (F.col("total") - 1)
+        low = F.min(F.when(F.col("so_far") > F.floor(position), F.col("value")))
+        high = F.min(F.when(F.col("so_far") > F.ceil(position), F.col("value")))
+        return F.when(low == high, low).otherwise(low + (high - low) * F.max(position - F.floor(position)))
 
-def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """`summarize_counts` for the non-null values of a column; equal values travel as one row."""
-    values = rows.selectExpr(*by, f"CAST({value} AS double) AS value").where("value IS NOT NULL")
-    return summarize_counts(values.groupBy(*by, "value").count(), by, levels)
+    values = counts.select(*by, F.col("value").cast("double"), "count")
+    placed = with_running_total(values, F.col("count"), ["value"], by)
+    return placed.groupBy(*by).agg(*(quantile(level).alias(name) for name, level in levels.items()))

@@ -1,152 +1,664 @@
-"""Jobs that show one step of scoring by itself: how replies decode, and what each check makes of them."""
+"""Jobs that judge model replies against the accepted answers, which is the second half of scoring.
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from callgauge.functions.arrays import is_true, record
-from callgauge.functions.categories import is_agentic, is_multi_turn, is_relevance, is_single_turn
-from callgauge.operators.scoring import agentic, multi_turn, results, single_turn
-from callgauge.operators.scoring.verdicts import report
-from callgauge.sources.readers import load, load_spread
-from callgauge.sources.result_store import read_writes
-
-
-def scoring_inputs(
-    spark: SparkSession, data_dir: str, result_dir: str | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The written replies, the test cases and the model registry."""
-    cases = load_spread(spark, data_dir, "eval_cases")
-    return read_writes(spark, data_dir, result_dir), cases, load(spark, data_dir, "model_registry")
-
-
-def _matched(spark: SparkSession, data_dir: str, only: Column) -> DataFrame:
-    return results.matched_results(*scoring_inputs(spark, data_dir), only)
-
-
-def _conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _matched(spark, data_dir, is_multi_turn("category"))
-
-
-def _decoded(spark: SparkSession, data_dir: str, *text_syntaxes: str) -> DataFrame:
-    """The decoded replies of prompt-mode models in the given syntaxes or, with none, of native models."""
-    writes, cases, registry = scoring_inputs(spark, data_dir)
-    models, only = registry.where("is_fc_model"), is_single_turn("category")
-    if text_syntaxes:
-        models, only = registry.where("NOT is_fc_model"), only & results.text_syntax().isin(*text_syntaxes)
-    decoded = results.with_calls(results.matched_results(writes, cases, models, only))
-    return decoded.select("model", "entry_id", "status", "calls")
+The category of an entry decides its check: the calls of a single reply, the mere presence of a call, the last
+chat message of a web-search or memory run, or the logs of a multi-turn conversation. Each job here shows one
+check by itself; `judge_results` applies them all in one pass. Every rule is an expression over the one row
+that holds a reply and its entry, so after the join that brings those together, judging needs no shuffle.
+No call is ever executed.
+"""
 
+from functools import cache
+from itertools import chain
 
-def _typed_literals(spark: SparkSession, data_dir: str, language: str) -> DataFrame:
-    return results.typed_literals(_matched(spark, data_dir, F.col("category") == f"simple_{language}"), language)
-
-
-def _calls_with_answers(spark: SparkSession, data_dir: str, only: Column | bool = True) -> DataFrame:
-    writes, cases, registry = scoring_inputs(spark, data_dir)
-    keyed = single_turn.with_answer_keys(cases)
-    return results.with_calls(results.matched_results(writes, keyed, registry, is_single_turn("category") & only))
-
-
-def decode_native_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the replies of native function-calling models into typed calls."""
-    return _decoded(spark, data_dir)
-
-
-def decode_python_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode Python-style call text into typed calls, without executing it."""
-    return _decoded(spark, data_dir, "python")
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callgauge.functions.json_values import DICT, LIST, equality_key, kind_of, parse_strictly, string_at
+from callgauge.plans.decoding import decode_replies, java_literal_json, js_literal_json, match_results
+from callgauge.plans.testset import AGENTIC, CONVERSATIONAL, list_entries
+from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS
+
+# The kind of value that each Python, Java and JavaScript type tag calls for. Other tags call for a string.
+TAG_KINDS = {
+    **dict.fromkeys(["integer", "byte", "short", "long", "Bigint"], "integer"),
+    **dict.fromkeys(["float", "double"], "float"),
+    **dict.fromkeys(["boolean", "Boolean"], "boolean"),
+    **dict.fromkeys(["list", "array", "tuple", "Array", "ArrayList", "Set", "Queue", "Stack"], "list"),
+    **dict.fromkeys(["dict", "HashMap", "Hashtable"], "dict"),
+}
+
+# The characters that do not count when strings are compared, so that "May 5, 2025" equals "may 5 2025".
+# In chat messages spaces do count, because they separate words.
+IGNORED_IN_ARGUMENTS = " ,./-_*^"
+IGNORED_IN_MESSAGES = ",./-_*^()"
+
+# The look-behind allows two units so that it also sees letters outside the basic plane.
+_WORD = r"[\p{L}\p{N}]"
+_WORD_BOUNDARY = rf"(?:(?<={_WORD}{{1,2}})(?!{_WORD})|(?<!{_WORD}{{1,2}})(?={_WORD}))"
+
+
+# Answer keys: all that depends only on the entry is worked out once, rather than once per model.
+
+
+def _is_blank(option: Column) -> Column:
+    """Whether an accepted value is "", which only says that the parameter may be left out."""
+    return F.try_variant_get(option, "$", "string").eqNullSafe("")
+
+
+def _sample_kind(options: Column) -> Column:
+    return kind_of(F.get(F.filter(options, lambda option: ~_is_blank(option)), 0))
+
+
+def _match_key(value: Column, loosely: Column) -> Column:
+    """A text that two values share if they match. Strings that match `loosely` may differ in case and marks."""
+    text = F.when(loosely, F.lower(F.translate(string_at(value), "'" + IGNORED_IN_ARGUMENTS, '"')))
+    return F.coalesce(F.concat(F.lit("~"), text), equality_key(value))
+
+
+def _compared_items(value: Column, as_list: Column) -> Column:
+    """The items of a value that is compared as a list, where "" counts as empty; else the value alone."""
+    items = F.coalesce(F.try_variant_get(value, "$", LIST), F.when(_is_blank(value), F.array()))
+    return F.when(as_list, items).otherwise(F.array(value))
+
+
+def _expectations(specs: Column, options: Column) -> Column:
+    """What each parameter must be, from the maps of its declaration and of its accepted values.
+
+    A parameter is a `variable` if its accepted values are not of the declared kind, as when a name stands for
+    a number; it must then match to the letter. Accepted values become `keys` or, for dicts, `shapes`.
+    """
+    tag_kinds = F.create_map(*map(F.lit, chain(*TAG_KINDS.items())))
+
+    def declared(name: Column, accepted: Column) -> Column:
+        tag, item_tag = string_at(specs[name], "$.type"), string_at(specs[name], "$.items.type")
+        return F.struct(
+            accepted.alias("options"),
+            tag.alias("tag"),
+            item_tag.alias("item_tag"),
+            F.coalesce(tag_kinds[tag], F.lit("string")).alias("kind"),
+            F.coalesce(tag_kinds[item_tag], F.lit("string")).alias("item_kind"),
+            _sample_kind(accepted).alias("sample_kind"),
+        )
+
+    def dict_shape(accepted: Column) -> Column:
+        def choices(_: Column, listed: Column) -> Column:
+            values = F.coalesce(F.try_variant_get(listed, "$", LIST), F.array())
+            keys = F.transform(values, lambda value: _match_key(value, F.lit(True)))
+            return F.struct(F.exists(values, _is_blank).alias("optional"), keys.alias("keys"))
+
+        return F.transform_values(F.try_variant_get(accepted, "$", DICT), choices)
+
+    def item_sample(option: Column) -> Column:
+        items = F.try_variant_get(option, "$", LIST)
+        return F.when(items.isNull(), "any").otherwise(_sample_kind(items))
+
+    def expectation(_: Column, parameter: Column) -> Column:
+        kind, accepted = parameter["kind"], parameter["options"]
+        variable = F.coalesce(parameter["sample_kind"] != kind, F.lit(False))
+        loosely = ~variable & kind.isin("string", "list", "dict")
+        as_list = ~variable & (kind == "list")
+        as_dicts = (~variable & (kind == "dict")) | (as_list & (parameter["item_kind"] == "dict"))
+        keys = F.transform(
+            accepted, lambda option: F.transform(_compared_items(option, as_list), lambda v: _match_key(v, loosely))
+        )
+        shapes = F.transform(
+            F.filter(accepted, lambda option: as_list | ~_is_blank(option)),
+            lambda option: F.transform(_compared_items(option, as_list), dict_shape),
+        )
+        verbatim = F.when(~kind.isin("list", "dict"), F.transform(accepted, lambda option: F.to_json(option)))
+        return F.struct(
+            *(parameter[field].alias(field) for field in ("tag", "item_tag", "kind", "item_kind", "sample_kind")),
+            variable.alias("variable"),
+            loosely.alias("loosely"),
+            as_list.alias("as_list"),
+            verbatim.alias("verbatim"),
+            F.when(kind == "list", F.transform(accepted, item_sample)).alias("item_samples"),
+            F.when(~as_dicts, keys).alias("keys"),
+            F.when(as_dicts, shapes).alias("shapes"),
+        )
+
+    known = F.map_filter(options, lambda name, _: specs[name].isNotNull())
+    return F.transform_values(F.transform_values(known, declared), expectation)
+
+
+@cache
+def _answer_keys() -> Column:
+    def documented(call: Column) -> Column:
+        options = F.transform_values(
+            F.try_variant_get(call["value"], "$", DICT),
+            lambda _, listed: F.coalesce(F.try_variant_get(listed, "$", LIST), F.array()),
+        )
+        doc = F.get(F.filter("docs", lambda offered: string_at(offered, "$.name") == call["key"]), 0)
+        return F.struct(
+            call["key"].alias("name"),
+            (doc.isNotNull() & options.isNotNull()).alias("readable"),
+            options.alias("options"),
+            F.try_variant_get(doc, "$.parameters.properties", DICT).alias("specs"),
+            F.coalesce(F.try_variant_get(doc, "$.parameters.required", LIST), F.array()).alias("required"),
+        )
+
+    def answer_key(answer: Column) -> Column:
+        needed = F.map_filter(answer["options"], lambda _, accepted: ~F.exists(accepted, _is_blank))
+        key = F.struct(
+            answer["name"].alias("name"),
+            F.array_compact(F.transform(answer["required"], lambda name: string_at(name))).alias("required"),
+            F.map_keys(needed).alias("needed"),
+            _expectations(answer["specs"], answer["options"]).alias("parameters"),
+        )
+        return F.when(answer["readable"], key)
+
+    calls = F.transform("answers", lambda answer: F.get(F.map_entries(F.try_variant_get(answer, "$", DICT)), 0))
+    return F.when(F.col("docs").isNotNull(), F.transform(F.transform(calls, documented), answer_key))
+
+
+def _with_answer_keys(entries: DataFrame) -> DataFrame:
+    """Add `answers`: the accepted calls, each with what its document demands, or null if either is unreadable.
+
+    The entries are partitioned for their join first, so that the shuffle carries JSON text and not the keys.
+    """
+    return (
+        entries.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "entry_id")
+        .withColumns({"docs": parse_strictly("function_docs", LIST), "answers": parse_strictly("accepted", LIST)})
+        .withColumn("answers", _answer_keys())
+        .drop("docs")
+    )
+
+
+# Single-turn replies: the rules for an argument, for a call, and for all calls of a reply.
+
+
+def _dict_error(given: Column, shape: Column) -> Column:
+    """A dict may hold only accepted keys, may omit only optional ones, and needs an accepted value for each."""
+    known = F.forall(F.map_keys(given), lambda name: F.map_contains_key(shape, name))
+    complete = F.forall(
+        F.map_entries(shape), lambda slot: slot["value"]["optional"] | F.map_contains_key(given, slot["key"])
+    )
+    allowed = F.forall(
+        F.map_entries(given),
+        lambda item: F.array_contains(shape[item["key"]]["keys"], _match_key(item["value"], F.lit(True))),
+    )
+    return F.when(known & complete, F.when(~allowed, "value_error:dict_value")).otherwise("value_error:dict_key")
+
+
+def _argument_errors(arguments: Column, parameters: Column) -> Column:
+    """For each decoded argument, what is wrong with it under an answer's `parameters`, or null.
+
+    Java and JavaScript arguments must be strings, which are read as literals of the declared type. In
+    Python, an integer will do where a float is expected.
+    """
+    is_java, is_javascript = F.col("dataset") == "simple_java", F.col("dataset") == "simple_javascript"
+    is_python = ~is_java & ~is_javascript
+
+    def with_expectation(argument: Column) -> Column:
+        source = F.try_parse_json(argument["value"]).cast("string")
+        return F.struct(
+            argument["kind"].alias("kind"),
+            F.when(is_python, argument["value"]).otherwise(source).alias("text"),
+            parameters[argument["param"]].alias("expected"),
+        )
+
+    def with_value(argument: Column) -> Column:
+        kind, text, expected = argument["kind"], argument["text"], argument["expected"]
+        # Most arguments are scalars that repeat an accepted value to the letter, and those need no parsing.
+        verbatim = is_python & (kind == expected["kind"]) & F.array_contains(expected["verbatim"], text)
+        as_json = (
+            F.when(verbatim | expected.isNull(), None)
+            .when(is_python, text)
+            .when(is_java, java_literal_json(text, expected["tag"], expected["item_tag"]))
+            .otherwise(js_literal_json(text, expected["tag"], expected["item_tag"]))
+        )
+        return argument.withField("verbatim", verbatim).withField("value", F.try_parse_json(as_json))
+
+    def type_error(argument: Column) -> Column:
+        value, expected = argument["value"], argument["expected"]
+        kind = (
+            F.when(~is_python, kind_of(value))
+            .when((argument["kind"] == "integer") & (expected["kind"] == "float"), "float")
+            .otherwise(argument["kind"])
+        )
+        other_kinds = F.array_remove(F.transform(F.try_variant_get(value, "$", LIST), kind_of), expected["item_kind"])
+        items_fit = F.exists(
+            expected["item_samples"],
+            lambda sample: sample.eqNullSafe("any") | F.forall(other_kinds, lambda other: other.eqNullSafe(sample)),
+        )
+        kind_fits = F.array_contains(F.array(expected["kind"], expected["sample_kind"]), kind)
+        return F.when(kind_fits, F.when(~items_fit, "type_error:nested")).otherwise("type_error:simple")
+
+    def value_error(argument: Column) -> Column:
+        expected = argument["expected"]
+        items = _compared_items(argument["value"], expected["as_list"])
+
+        def unless_it_fits(error_so_far: Column, shapes: Column) -> Column:
+            dicts = F.transform(items, lambda item: F.try_variant_get(item, "$", DICT))
+            first_error = F.get(F.array_compact(F.zip_with(dicts, shapes, _dict_error)), 0)
+            return (
+                F.when(error_so_far.isNull(), None)
+                .when(F.array_size(shapes) == F.array_size(items), first_error)
+                .otherwise("value_error:list_dict_count")
+            )
+
+        dicts_error = F.aggregate(expected["shapes"], F.lit("value_error:dict_key"), unless_it_fits)
+        keys = F.transform(items, lambda item: _match_key(item, expected["loosely"]))
+        return (
+            F.when(expected["shapes"].isNotNull(), dicts_error)
+            .when(F.array_contains(expected["keys"], keys), None)
+            .when(expected["as_list"], "value_error:list/tuple")
+            .when(expected["loosely"], "value_error:string")
+            .otherwise("value_error:others")
+        )
+
+    def error(argument: Column) -> Column:
+        return (
+            F.when(argument["expected"].isNull(), "unexpected_param")
+            .when(argument["verbatim"], None)
+            .when(is_python | (argument["kind"] == "string"), F.coalesce(type_error(argument), value_error(argument)))
+            .when(is_java, "type_error:java")
+            .otherwise("type_error:js")
+        )
+
+    return F.transform(F.transform(F.transform(arguments, with_expectation), with_value), error)
+
+
+def _names_agree(call: Column, answer: Column) -> Column:
+    dotless = F.translate(answer["name"], ".", "_")
+    return call["name"] == F.when(F.col("underscore_to_dot"), dotless).otherwise(answer["name"])
+
+
+@cache
+def _call_errors() -> Column:
+    """Per answer and call of a reply, the first rule that the call breaks when held against that answer."""
+
+    def first_error(call: Column, answer: Column) -> Column:
+        def lacks(names: Column) -> Column:
+            return F.exists(names, lambda name: ~F.array_contains(call["args"]["param"], name))
+
+        return F.coalesce(
+            F.when(~_names_agree(call, answer), "wrong_func_name").when(lacks(answer["required"]), "missing_required"),
+            F.get(F.array_compact(_argument_errors(call["args"], answer["parameters"])), 0),
+            F.when(lacks(answer["needed"]), "missing_optional"),
+        )
+
+    return F.transform("answers", lambda answer: F.transform("calls", lambda call: first_error(call, answer)))
+
+
+def _with_call_verdict(decoded: DataFrame) -> DataFrame:
+    """Add `call_error`, `unmatched_answer` and `valid_in_order` to replies that should hold certain calls.
+
+    A parallel case expects all of its accepted calls, any other just the first. Each answer in turn takes
+    the first free call that passes it, and no choice is revised.
+    """
+    parallel, status = F.col("dataset").contains("parallel"), F.col("status")
+    readable = (F.array_size("answers") > 0) & F.forall("answers", lambda answer: answer.isNotNull())
+    unfit = (
+        F.when(~F.coalesce(readable, F.lit(False)), "bad_case")
+        .when(status == "failed", "decoder_failed")
+        .when(status == "wrong_format", "wrong_format")
+        .when(F.array_size("calls") != F.array_size("answers"), "wrong_count")
+    )
+
+    def take_free_call(taken: Column, errors: Column) -> Column:
+        free = F.transform(errors, lambda error, at: F.when(error.isNull() & ~F.array_contains(taken, at), at))
+        return F.array_append(taken, F.coalesce(F.array_min(free), F.lit(-1)))
+
+    choices = F.aggregate("errors", F.array().cast("array<int>"), take_free_call)
+    unmatched = F.array_min(F.transform(choices, lambda choice, answer_no: F.when(choice < 0, answer_no)))
+    own_errors = F.array_compact(F.transform("errors", lambda errors, answer_no: F.get(errors, answer_no)))
+    mismatch = F.when(~parallel, F.get(own_errors, 0)).when(F.col("unmatched_answer").isNotNull(), "cannot_find_match")
+    return (
+        decoded.withColumn("answers", F.when(parallel, F.col("answers")).otherwise(F.slice("answers", 1, 1)))
+        .withColumns({"unfit": unfit, "errors": F.when(unfit.isNull(), _call_errors())})
+        .withColumn("unmatched_answer", F.when(parallel, unmatched))
+        .withColumns(
+            {"call_error": F.coalesce("unfit", mismatch), "valid_in_order": F.array_size(own_errors).eqNullSafe(0)}
+        )
+    )
+
+
+def _argument_findings(decoded: DataFrame) -> DataFrame:
+    """One row per answer, call of that name, and argument known to both, with its `error` if it has one."""
+    same_name = F.transform("calls", lambda call: F.when(_names_agree(call, F.col("answer")), call["args"]))
+    findings = F.zip_with(
+        "arguments",
+        _argument_errors(F.col("arguments"), F.col("answer.parameters")),
+        lambda argument, error: F.struct(argument["param"].alias("param"), error.alias("error")),
+    )
+    return (
+        decoded.select("*", F.posexplode_outer("answers").alias("answer_no", "answer"))
+        .select("*", F.posexplode(same_name).alias("call_no", "arguments"))
+        .select("*", F.inline(findings))
+        .withColumn("variable", F.try_element_at("answer.parameters", "param")["variable"])
+        .where(F.col("variable").isNotNull())
+        .withColumn("mistyped", F.coalesce(F.col("error").startswith("type_error"), F.lit(False)))
+    )
 
-def decode_json_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the replies that were asked to give their calls as JSON."""
-    return _decoded(spark, data_dir, "json")
 
+def check_argument_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each argument's kind against its declared type and the accepted values."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
-def decode_xml_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the replies that were asked to give their calls as verbose or concise XML."""
-    return _decoded(spark, data_dir, "verbose_xml", "concise_xml")
+    entries = list_entries(cases).where(~F.col("category").rlike(CONVERSATIONAL))
+    findings = _argument_findings(decode_replies(match_results(writes, _with_answer_keys(entries), registry)))
+    error_type = F.when(F.col("mistyped"), F.col("error")).alias("error_type")
+    return findings.select("model", "entry_id", "answer_no", "call_no", "param", "variable", error_type)
 
 
-def type_java_literals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the Java source literals in call arguments as the types that their parameters declare."""
-    return _typed_literals(spark, data_dir, "java")
+def check_argument_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each argument of the right kind against the accepted values."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
+    entries = list_entries(cases).where(~F.col("category").rlike(CONVERSATIONAL))
+    findings = _argument_findings(decode_replies(match_results(writes, _with_answer_keys(entries), registry)))
+    return findings.where(~F.col("mistyped")).select(
+        "model", "entry_id", "answer_no", "call_no", "param", F.col("error").alias("error_type")
+    )
 
-def type_js_literals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the JavaScript source literals in call arguments as the types that their parameters declare."""
-    return _typed_literals(spark, data_dir, "javascript")
 
+def check_single_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the replies that should hold exactly one call, naming the first rule that each breaks."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
-def render_call_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every decoded call as Python source, whatever syntax the model used."""
-    return results.call_strings(_matched(spark, data_dir, is_single_turn("category")))
+    single = cases.where(~F.col("dataset").contains("parallel"))
+    entries = list_entries(single).where(~F.col("category").rlike(f"{CONVERSATIONAL}|relevance"))
+    judged = _with_call_verdict(decode_replies(match_results(writes, _with_answer_keys(entries), registry)))
+    error = F.col("call_error")
+    return judged.select("model", "entry_id", "category", error.isNull().alias("valid"), error.alias("error_type"))
 
 
-def split_delimited_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the replies that separate their calls by a marker into single call texts."""
-    return results.delimited_calls(results.current_results(load(spark, data_dir, "model_results")))
+def check_parallel_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the replies that should hold several calls, both in any order and in the given one."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    parallel = cases.where(F.col("dataset").contains("parallel"))
+    entries = list_entries(parallel).where(~F.col("category").rlike(f"{CONVERSATIONAL}|relevance"))
+    judged = _with_call_verdict(decode_replies(match_results(writes, _with_answer_keys(entries), registry)))
+    return judged.select(
+        "model",
+        "entry_id",
+        "category",
+        F.col("call_error").isNull().alias("valid"),
+        F.col("call_error").alias("error_type"),
+        "unmatched_answer",
+        "valid_in_order",
+    )
+
+
+def _with_relevance_verdict(decoded: DataFrame) -> DataFrame:
+    """Add `has_call`, and the `relevance_error` of calling although no function fits, or the other way round."""
+    has_call = F.coalesce(F.array_size("calls") > 0, F.lit(False))
+    should_hold_back = F.col("category").contains("irrelevance")
+    error = F.when(should_hold_back & has_call, "decoder_success").when(~should_hold_back & ~has_call, "decoder_failed")
+    return decoded.withColumns({"has_call": has_call, "relevance_error": error})
 
 
-def check_argument_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each argument's kind against its declared type and the accepted values."""
-    findings = single_turn.argument_findings(_calls_with_answers(spark, data_dir))
-    error = F.col("error")
-    return findings.withColumn("error_type", F.when(error.startswith("type_error"), error)).drop("error")
+def check_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge whether models call a function when one fits, and hold back when none does."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
+    category, error = F.col("category"), F.col("relevance_error")
+    entries = list_entries(cases).where(category.contains("relevance") & ~category.rlike(CONVERSATIONAL))
+    return _with_relevance_verdict(decode_replies(match_results(writes, entries, registry))).select(
+        "model", "entry_id", "category", error.isNull().alias("valid"), error.alias("error_type"), "has_call"
+    )
 
-def check_argument_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each argument of the right kind against the accepted values."""
-    findings = single_turn.argument_findings(_calls_with_answers(spark, data_dir))
-    well_typed = findings.where(~is_true(F.col("error").startswith("type_error")))
-    return well_typed.withColumnRenamed("error", "error_type").drop("variable")
 
+# Web-search and memory runs: the last chat message must hold an accepted answer.
 
-def check_single_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the replies that should hold exactly one call, naming the first rule that each breaks."""
-    concerned = ~is_relevance("category") & ~single_turn.expects_parallel_calls()
-    verdicts = report(_calls_with_answers(spark, data_dir, concerned), single_turn.call_outcome())
-    return verdicts.drop("unmatched_answer", "valid_in_order")
 
+def _with_agentic_verdict(decoded: DataFrame) -> DataFrame:
+    """Add `last_message` and `agentic_error`. An answer counts only with a word boundary at both ends."""
 
-def check_parallel_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the replies that should hold several calls, both in any order and in the given one."""
-    concerned = ~is_relevance("category") & single_turn.expects_parallel_calls()
-    return report(_calls_with_answers(spark, data_dir, concerned), single_turn.call_outcome())
+    def plain(text: Column) -> Column:
+        return F.lower(F.translate(text, "'" + IGNORED_IN_MESSAGES, '"'))
 
+    def is_in_message(answer: Column) -> Column:
+        literal = F.regexp_replace(answer, r"(\p{Punct})", r"\\$1")
+        pattern = F.concat(F.lit(_WORD_BOUNDARY), literal, F.lit(_WORD_BOUNDARY))
+        return F.col("plain_message").contains(answer) & F.regexp_like("plain_message", pattern)
 
-def check_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge whether models call a function when one fits, and hold back when none does."""
-    replies = _matched(spark, data_dir, is_single_turn("category") & is_relevance("category"))
-    outcome = record(error_type=single_turn.relevance_error(), has_call=single_turn.has_call())
-    return report(results.with_calls(replies), outcome)
+    steps = F.when(F.array_size("turns") == 1, F.try_variant_get(F.get("turns", 0), "$", LIST))
+    message = string_at(F.get("steps", "chat_step"))
+    answers = F.transform(parse_strictly("accepted", LIST), lambda answer: plain(string_at(answer)))
+    error = (
+        F.when(F.col("steps").isNull(), "inference_error")
+        .when(F.col("last_message").isNull(), "no_last_message")
+        .when(F.exists(answers, is_in_message), None)
+        .otherwise("answer_not_found")
+    )
+    return (
+        decoded.withColumn("turns", F.when(F.col("category").rlike(AGENTIC), parse_strictly("result", LIST)))
+        .withColumn("steps", steps)
+        .withColumns({"last_message": F.when(message != "", message), "plain_message": plain(message)})
+        .withColumn("agentic_error", error)
+    )
 
 
 def check_agentic_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge web-search and memory replies by whether the last chat message holds an accepted answer."""
-    replies = _matched(spark, data_dir, is_agentic("category"))
-    return report(agentic.with_last_chat_step(replies), agentic.agentic_outcome())
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    entries = list_entries(cases).where(F.col("category").rlike(AGENTIC))
+    error = F.col("agentic_error")
+    return _with_agentic_verdict(decode_replies(match_results(writes, entries, registry))).select(
+        "model", "entry_id", "category", error.isNull().alias("valid"), error.alias("error_type"), "last_message"
+    )
+
+
+# Multi-turn conversations: the case's `replay_log` is the truth, and the result's `inference_log` the model's
+# side. Both hold, per turn, the calls made, what the tools returned, and the tools' state afterwards.
+
+
+def _logged_so_far(log: str, field: str, turn: Column) -> Column:
+    """The non-null calls or outputs of a log, from the first turn through `turn`."""
+    per_turn = F.coalesce(F.slice(F.col(log)[field], 1, turn + 1), F.array())
+    return F.array_compact(F.flatten(F.array_compact(per_turn)))
+
+
+def _with_paired_turns(matched: DataFrame) -> DataFrame:
+    """Add a conversation's `structure_error`, and its `active_turns`: those in which the truth has calls.
+
+    An active turn holds both sides' parsed states only if they differ as text, which they mostly do not.
+    """
+    replied_turns = F.when(F.col("category").contains("multi_turn"), F.array_size(parse_strictly("result", LIST)))
+    structure_error = F.when(F.col("replied_turns").isNull(), "inference_error").when(
+        F.col("replied_turns") != F.coalesce(F.array_size("replay_log"), F.lit(0)), "force_terminated"
+    )
+
+    def paired(truth: Column, turn: Column) -> Column:
+        own = F.get("inference_log", turn)
+        states_differ = truth["state"] != own["state"]
+        pair = F.struct(
+            turn.alias("turn"),
+            F.coalesce(F.array_size(own["calls"]), F.lit(0)).alias("own_calls"),
+            F.array_compact(F.coalesce(truth["outputs"], F.array())).alias("wanted_outputs"),
+            F.when(states_differ, parse_strictly(truth["state"], DICT)).alias("true_state"),
+            F.when(states_differ, parse_strictly(own["state"], DICT)).alias("own_state"),
+        )
+        return F.when(F.array_size(truth["calls"]) > 0, pair)
+
+    return matched.withColumn("replied_turns", replied_turns).withColumns(
+        {"structure_error": structure_error, "active_turns": F.array_compact(F.transform("replay_log", paired))}
+    )
+
+
+def _state_differences(pair: Column) -> Column:
+    """The public attributes of the true state that the model's tools lack, or hold with another value."""
+
+    def with_own_side(tool: Column) -> Column:
+        own = F.try_variant_get(pair["own_state"][tool["key"]], "$", DICT)
+        return tool.withField("own", own)
+
+    def compare(tool: Column) -> Column:
+        def difference(attribute: Column) -> Column:
+            truth, own = attribute["value"], tool["own"][attribute["key"]]
+            changed = (F.to_json(truth) != F.to_json(own)) & (equality_key(truth) != equality_key(own))
+            return F.struct(
+                tool["key"].alias("class_name"),
+                attribute["key"].alias("attribute"),
+                F.when(own.isNull(), "missing").when(changed, "changed").alias("difference"),
+            )
+
+        attributes = F.coalesce(F.map_entries(F.try_variant_get(tool["value"], "$", DICT)), F.array())
+        return F.transform(F.filter(attributes, lambda attribute: ~attribute["key"].startswith("_")), difference)
+
+    tools = F.when(pair["own_state"].isNotNull(), F.map_entries(pair["true_state"]))
+    compared = F.flatten(F.transform(F.transform(tools, with_own_side), compare))
+    return F.filter(compared, lambda attribute: attribute["difference"].isNotNull())
+
+
+def _missing_outputs(pair: Column) -> Column:
+    """The outputs that a turn expects more often than the model had obtained them by then."""
+    wanted, obtained = pair["wanted_outputs"], _logged_so_far("inference_log", "outputs", pair["turn"])
+
+    def counted(output: Column) -> Column:
+        return F.struct(
+            output.alias("output"),
+            F.array_size(F.filter(wanted, lambda other: other == output)).alias("expected"),
+            F.array_size(F.filter(obtained, lambda other: other == output)).alias("obtained"),
+        )
+
+    return F.filter(F.transform(F.array_distinct(wanted), counted), lambda count: count["obtained"] < count["expected"])
+
+
+def _with_conversation_verdict(matched: DataFrame) -> DataFrame:
+    """Add `conversation_error` and, if it arose within a turn, the `failed_turn`."""
+
+    def first_failure(found: Column, pair: Column) -> Column:
+        error = (
+            F.when(pair["own_calls"] == 0, "empty_turn_model_response")
+            .when(F.array_size(_state_differences(pair)) > 0, "instance_state_mismatch")
+            .when(F.array_size(_missing_outputs(pair)) > 0, "execution_response_mismatch")
+        )
+        in_this_turn = F.struct(error.alias("error"), pair["turn"].alias("turn"))
+        return F.when(found["error"].isNull(), in_this_turn).otherwise(found)
+
+    start = F.struct(F.col("structure_error").alias("error"), F.lit(None).cast("int").alias("turn"))
+    error = F.col("failure.error")
+    return (
+        _with_paired_turns(matched)
+        .withColumn("failure", F.aggregate(F.coalesce("active_turns", F.array()), start, first_failure))
+        .withColumns({"conversation_error": error, "failed_turn": F.when(error.isNotNull(), F.col("failure.turn"))})
+    )
 
 
 def check_multi_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge multi-turn conversations by turn count, missing calls, tool state and tool outputs."""
-    return report(_conversations(spark, data_dir), multi_turn.conversation_outcome())
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    entries = list_entries(cases.where(F.col("dataset").contains("multi_turn")), formats=False)
+    error = F.col("conversation_error")
+    return _with_conversation_verdict(match_results(writes, entries, registry)).select(
+        "model", "entry_id", "category", error.isNull().alias("valid"), error.alias("error_type"), "failed_turn"
+    )
 
 
 def turn_missing_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expected tool outputs that a model had not obtained by each turn."""
-    return multi_turn.missing_outputs(_conversations(spark, data_dir))
+    """List, for complete conversations, the expected tool outputs that a model had not obtained by each turn."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    entries = list_entries(cases.where(F.col("dataset").contains("multi_turn")), formats=False)
+    return (
+        _with_paired_turns(match_results(writes, entries, registry))
+        .withColumn("pair", F.explode(F.when(F.col("structure_error").isNull(), F.col("active_turns"))))
+        .select("model", "entry_id", "pair.turn", F.inline(_missing_outputs(F.col("pair"))))
+    )
 
 
 def turn_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the public attributes in which a model's tool state differs from the truth after each turn."""
-    return multi_turn.state_differences(_conversations(spark, data_dir))
+    """List, for complete conversations, the public attributes in which a model's tool state is off after a turn."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    entries = list_entries(cases.where(F.col("dataset").contains("multi_turn")), formats=False)
+    return (
+        _with_paired_turns(match_results(writes, entries, registry))
+        .withColumn("pair", F.explode(F.when(F.col("structure_error").isNull(), F.col("active_turns"))))
+        .select("model", "entry_id", "pair.turn", F.inline(_state_differences(F.col("pair"))))
+    )
 
 
 def turn_method_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that a model called the expected methods in order, allowing other calls between them."""
-    return multi_turn.method_order(_conversations(spark, data_dir))
+    """Count, per turn, how many of the methods expected so far a model called in order, extra calls allowed."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    def methods(log: str) -> Column:
+        return F.transform(_logged_so_far(log, "calls", F.col("turn")), lambda call: F.substring_index(call, "(", 1))
+
+    def advance(done: Column, method: Column) -> Column:
+        return done + F.get("wanted", done).eqNullSafe(method).cast("int")
+
+    entries = list_entries(cases.where(F.col("dataset").contains("multi_turn")), formats=False)
+    return (
+        _with_paired_turns(match_results(writes, entries, registry))
+        .withColumn("turn", F.explode(F.when(F.col("structure_error").isNull(), F.col("active_turns.turn"))))
+        .withColumn("wanted", methods("replay_log"))
+        .select(
+            "model",
+            "entry_id",
+            "turn",
+            F.array_size("wanted").alias("expected"),
+            F.aggregate(methods("inference_log"), F.lit(0), advance).alias("matched"),
+        )
+        .withColumn("in_order", F.col("matched") == F.col("expected"))
+    )
 
 
 def turn_unwanted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the conversations in which a model called tools in turns where it should have held back."""
-    return multi_turn.unwanted_calls(_conversations(spark, data_dir))
+    """Find the complete conversations in which a model called tools in turns where it should have held back."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    entries = list_entries(cases.where(F.col("dataset").contains("multi_turn")), formats=False)
+    true_calls = F.when(F.col("structure_error").isNull(), F.col("replay_log.calls"))
+    return (
+        _with_paired_turns(match_results(writes, entries, registry))
+        .select("*", F.posexplode(true_calls).alias("turn", "true_calls"))
+        .where(F.col("true_calls").isNull() | (F.array_size("true_calls") == 0))
+        .withColumn("own_calls", F.coalesce(F.array_size(F.get("inference_log.calls", "turn")), F.lit(0)))
+        .groupBy("model", "entry_id")
+        .agg(
+            F.count("*").cast("int").alias("idle_turns"),
+            F.sum("own_calls").cast("int").alias("unwanted_calls"),
+            F.min(F.when(F.col("own_calls") > 0, F.col("turn"))).alias("first_turn"),
+        )
+        .withColumn("valid", F.col("unwanted_calls") == 0)
+    )
+
+
+def judge_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) -> DataFrame:
+    """The matched results with their `error_type` and `valid`, each by the check that its category calls for."""
+    category = F.col("category")
+    error = (
+        F.when(category.contains("multi_turn"), F.col("conversation_error"))
+        .when(category.rlike(AGENTIC), F.col("agentic_error"))
+        .when(category.contains("relevance"), F.col("relevance_error"))
+        .otherwise(F.col("call_error"))
+    )
+    return (
+        match_results(writes, _with_answer_keys(entries), registry)
+        .transform(decode_replies)
+        .transform(_with_relevance_verdict)
+        .transform(_with_agentic_verdict)
+        .transform(_with_conversation_verdict)
+        .transform(_with_call_verdict)
+        .withColumns({"error_type": error, "valid": error.isNull()})
+    )

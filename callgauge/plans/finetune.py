@@ -1,71 +1,406 @@
-"""Jobs that turn documents, and the logged replies of outside models about them, into fine-tuning sets."""
+"""Jobs that turn documents, and the logged replies of outside models about them, into fine-tuning sets.
 
-from pyspark.sql import DataFrame, SparkSession
+Documents are cut into chunks. For each chunk a teacher model was asked for questions, and for each question a
+reasoned answer; those replies are logged with the document. A row of the set gives a question together with
+its own chunk and some distractor chunks, so that a model learns to pick its evidence from what is retrieved.
 
-from callgauge.operators.finetune import chunking, contexts, teacher_log
-from callgauge.operators.finetune.builder import SetBuilder
-from callgauge.operators.finetune.chunking import CHUNK_KEY, DEFAULT_CHUNK_SIZE
-from callgauge.operators.finetune.contexts import Sampling
-from callgauge.operators.finetune.formats import STOP_TOKEN, SYSTEM_MESSAGE, SetFormat
-from callgauge.operators.finetune.teacher_log import QUESTION_KEY
-from callgauge.operators.ranking import ranked
-from callgauge.session import materialize, output_folder
-from callgauge.sources.documents import read_document_files
-from callgauge.sources.readers import load, load_spread, read_records
-from callgauge.sources.writers import export, publishing, write_jsonl
+Chunks are numbered densely, so a uniform draw is a hash modulo their number and fetching the drawn chunks is
+one equi-join. Every draw depends only on the seed and the question, never on how the data is split.
+"""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chunking.fixed_chunks(load(spark, data_dir, "source_docs"))
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.functions.json_values import parse_strictly, string_at
+from callgauge.operators.ranking import with_ranks, with_running_total
+from callgauge.sources.folders import finished_versions, new_version, scratch_folder
+from callgauge.sources.imports import import_documents
+from callgauge.sources.schemas import SOURCE_DOCS
+
+CHUNK_SIZE = 512
+QUESTION_KEY = ["doc_id", "chunk_no", "line_no"]
+SET_COLUMNS = [*QUESTION_KEY, "id", "type", "question", "oracle_context", "cot_answer", "context", "instruction"]
+
+# Spark's name for each type of file that a set can be written as.
+FILE_FORMATS = {"jsonl": "json", "parquet": "parquet"}
+
+# The columns that a set must have to be converted to each format.
+NEEDED_COLUMNS = {
+    "unchanged": [],
+    "completion": ["instruction", "cot_answer"],
+    "chat": ["instruction", "cot_answer"],
+    "eval": ["instruction", "cot_answer", "question"],
+}
+
+# The tag before a final answer, the token that ends a completion, and the default system message.
+ANSWER_TAG = "<ANSWER>: "
+STOP_TOKEN = "<STOP>"
+SYSTEM_MESSAGE = (
+    "The following is a conversation with an AI assistant. "
+    "The assistant is helpful, clever, friendly and gives concise and accurate answers."
+)
+
+# What the teacher model is asked, about API records and about all other documents.
+API_QUESTIONS_REQUEST = (
+    "Write requests that a user could solve with this API, one per line, without naming the API.\n\n%s"
+)
+TEXT_QUESTIONS_REQUEST = (
+    "Write questions that this passage answers in a few words, one per line, and nothing else.\n\n%s"
+)
+API_ANSWER_REQUEST = "Request: %s\nAPI: %s\nWrite the call that serves the request."
+TEXT_ANSWER_REQUEST = (
+    "Question: %s\nPassage: %s\nReason step by step, quoting the passage between ##begin_quote## and "
+    "##end_quote##. End with a line that starts with <ANSWER>: and holds only the answer."
+)
+
+_PROGRESS_SCHEMA = "chunk_index bigint, question_request string, rows int"
+_MOST_WAVES = 8
+_SMALLEST_WAVE = 1_000_000
+_ODDS_SCALE = 1_000_000_000
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """How contexts are drawn. Without its own chunk, a context holds one more distractor in its place."""
+
+    distractors: int = 3
+    own_chunk_probability: float = 1.0
+    seed: int = 42
+
+    def __post_init__(self):
+        if self.distractors < 0 or not 0 <= self.own_chunk_probability <= 1:
+            raise ValueError("distractors must not be negative, and the probability must lie from 0 to 1")
+
+
+# Chunks
+
+
+def _document_text() -> Column:
+    """The content of a text or API document, or the field `text` of a JSON document; null if unreadable."""
+    doctype, field = F.col("doctype"), string_at(parse_strictly("content"), "$.text")
+    return F.when(doctype.isin("txt", "api"), F.col("content")).when(doctype == "json", field)
+
+
+def _fixed_chunks(docs: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
+    """Consecutive pieces of `size` characters, each with the `reply` logged for it. API records stay whole."""
+    if size < 1:
+        raise ValueError("the chunk size must be positive")
+
+    def with_reply(piece: Column, number: Column) -> Column:
+        return F.struct(number.alias("chunk_no"), piece.alias("chunk"), F.get("replies", number).alias("reply"))
+
+    # One regex scan is linear, whereas every `substring` of a UTF-8 text would count from its start.
+    pattern = F.when(F.col("doctype") == "api", "(?s).+").otherwise(f"(?s).{{1,{size}}}")
+    pieces = F.regexp_extract_all(_document_text(), pattern, 0)
+    return docs.select("doc_id", "doctype", F.inline(F.transform(pieces, with_reply)))
 
 
 def chunk_documents(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    chunk_size: int = DEFAULT_CHUNK_SIZE,
+    chunk_size: int = CHUNK_SIZE,
     loose_files: bool = False,
 ) -> DataFrame:
     """Cut text, JSON and API documents into `chunks` of a fixed size; those that give none go to `quarantine`.
 
     With `loose_files`, the documents are the files in `data_dir` and its subfolders rather than a table.
     """
-    docs = read_document_files(spark, data_dir) if loose_files else load(spark, data_dir, "source_docs")
-    with publishing(spark, out_dir, "chunks") as folder:
-        write_jsonl(chunking.unusable_documents(docs), f"{folder}/quarantine.jsonl")
-        return export(chunking.fixed_chunks(docs, chunk_size).select(*CHUNK_KEY, "chunk"), f"{folder}/chunks")
+    run_dir = new_version(spark, out_dir)
+    if loose_files:
+        docs = import_documents(spark, data_dir, run_dir)
+    else:
+        docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    reason = (
+        F.when(~F.col("doctype").isin("txt", "json", "api"), "unsupported_type")
+        .when(_document_text().isNull(), "unreadable")
+        .otherwise("empty")
+    )
+    unusable = docs.where(F.coalesce(_document_text(), F.lit("")) == "")
+    unusable.select("doc_id", "path", "doctype", reason.alias("reason")).write.json(f"{run_dir}/quarantine.jsonl")
+
+    chunks = _fixed_chunks(docs, chunk_size).select("doc_id", "chunk_no", "chunk")
+    chunks.write.parquet(f"{run_dir}/chunks.parquet")
+    return spark.read.schema(chunks.schema).parquet(f"{run_dir}/chunks.parquet")
+
 
+def semantic_chunks(spark: SparkSession, data_dir: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Cut documents into runs of sentences, where the meaning shifts most between neighbours.
+
+    A document gets as many chunks as cutting it by `chunk_size` would give. The shift is the cosine distance
+    of the two sentences' logged vectors, and 0 where that is undefined.
+    """
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+    sentences = F.col("all_sentences")
+
+    def dot(left: Column, right: Column) -> Column:
+        products = F.zip_with(left, right, lambda ours, theirs: ours.cast("double") * theirs)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    def gap_before(_: Column, at: Column) -> Column:
+        before, after = F.get("sentence_vectors", at - 1), F.get("sentence_vectors", at)
+        cosine = F.try_divide(dot(before, after), F.sqrt(dot(before, before)) * F.sqrt(dot(after, after)))
+        distance = F.coalesce(F.nanvl(1 - cosine, F.lit(0.0)), F.lit(0.0))
+        return F.struct((0.0 - F.round(distance, 9)).alias("order"), at.alias("at"))
+
+    def chunk_from(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.array_size(sentences))
+        text = F.array_join(F.transform(F.sequence(start, end - 1), lambda at: F.get(sentences, at)), " ")
+        return F.struct(
+            number.alias("chunk_no"),
+            start.alias("first_sentence"),
+            (end - start).alias("sentences"),
+            text.alias("chunk"),
+        )
+
+    gaps = F.sort_array(F.filter(F.transform(sentences, gap_before), lambda gap: gap["at"] > 0))
+    cuts = F.slice(gaps, 1, F.ceil(F.length("text") / chunk_size).cast("int") - 1)["at"]
+    return (
+        docs.where(F.col("doctype") != "api")
+        .withColumn("text", _document_text())
+        .where(F.col("text") != "")
+        .withColumn("all_sentences", F.array_remove(F.split("text", r"(?<=[.?!])\s+"), ""))
+        .withColumn("starts", F.sort_array(F.array_append(cuts, 0)))
+        .select("doc_id", F.inline(F.transform("starts", chunk_from)))
+    )
 
-def semantic_chunks(spark: SparkSession, data_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """Cut documents into chunks where the meaning shifts most between neighbouring sentences."""
-    return chunking.semantic_chunks(load_spread(spark, data_dir, "source_docs"), chunk_size)
+
+# The teacher's questions and answers
+
+
+def _question_lines() -> Column:
+    """The lines with a letter in a chunk's logged questions: `line_no`, `question` and the logged `outcome`.
+
+    Questions about an API lose their numbering and whatever follows their closing punctuation.
+    """
+
+    def question(line: Column, number: Column) -> Column:
+        trimmed = F.regexp_extract(line, r"(?s)\p{L}.*\p{L}.?|\p{L}.*", 0)
+        text = F.when(F.col("doctype") == "api", trimmed).otherwise(line)
+        outcome = F.get("reply.answers", number)
+        return F.when(
+            line.rlike(r"\p{L}"), F.struct(number.alias("line_no"), text.alias("question"), outcome.alias("outcome"))
+        )
+
+    return F.array_compact(F.transform(F.split(F.coalesce("reply.questions", F.lit("")), "\n"), question))
+
+
+def _question_request() -> Column:
+    template = F.when(F.col("doctype") == "api", API_QUESTIONS_REQUEST).otherwise(TEXT_QUESTIONS_REQUEST)
+    return F.printf(template, "chunk")
+
+
+def _answer_request() -> Column:
+    template = F.when(F.col("doctype") == "api", API_ANSWER_REQUEST).otherwise(TEXT_ANSWER_REQUEST)
+    return F.printf(template, "question", "chunk")
 
 
 def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a teacher model's raw replies into one question per row."""
-    return teacher_log.questions(_chunks(spark, data_dir)).select(*QUESTION_KEY, "question")
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+    return _fixed_chunks(docs).select("doc_id", "chunk_no", F.inline(_question_lines())).drop("outcome")
 
 
 def teacher_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what a teacher model is still to be asked: questions for chunks, and answers for questions."""
-    return teacher_log.open_requests(_chunks(spark, data_dir))
+    """List what a teacher model is still to be asked: questions for chunks (`line_no` null), and answers."""
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    request = F.when(F.col("reply.questions").isNull(), _question_request()).when(
+        F.col("question").isNotNull() & F.col("outcome").isNull(), _answer_request()
+    )
+    return (
+        _fixed_chunks(docs)
+        .select("*", F.inline_outer(_question_lines()))
+        .select(*QUESTION_KEY, request.alias("request"))
+        .where(F.col("request").isNotNull())
+    )
+
+
+def collect_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Attach the tested model's `answer`, or the `error` it met, to every question; else it is pending.
+
+    Writes the `answers` and a `summary` with the share of errors.
+    """
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    error, answer = F.col("outcome.error"), F.col("outcome.model_answer")
+    status = F.when(error.isNotNull(), "error").when(answer.isNotNull(), "answered").otherwise("pending")
+    answers = (
+        _fixed_chunks(docs)
+        .select("*", F.inline(_question_lines()))
+        .withColumns({"status": status, "answer": F.when(error.isNull(), answer), "error": error})
+        .select(*QUESTION_KEY, "question", "status", "answer", "error")
+    )
+
+    run_dir = new_version(spark, out_dir)
+    answers.write.json(f"{run_dir}/answers.jsonl", ignoreNullFields=False)
+    written = spark.read.schema(answers.schema).json(f"{run_dir}/answers.jsonl")
+    summary = written.agg(F.count("*").alias("questions"), F.count("error").alias("errors"))
+    summary.withColumn("error_share", F.try_divide("errors", "questions")).write.json(f"{run_dir}/summary.jsonl")
+    return written
+
+
+def token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the calls, tokens and throughput of the model work behind a set, per document type and in all."""
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    microseconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")).cast("double")
+    tokens, seconds = F.col("total_tokens"), F.col("seconds")
+    return (
+        docs.select("doctype", F.inline(F.array_compact("replies")))
+        .fillna(0, ["calls", "prompt_tokens", "completion_tokens"])
+        .rollup("doctype")
+        .agg(
+            F.count("*").alias("replies"),
+            F.sum("calls").alias("calls"),
+            F.sum("prompt_tokens").alias("prompt_tokens"),
+            F.sum("completion_tokens").alias("completion_tokens"),
+            (F.sum("prompt_tokens") + F.sum("completion_tokens")).alias("total_tokens"),
+            F.min("started_at").alias("first_start"),
+            F.max("ended_at").alias("last_end"),
+            (F.coalesce(F.sum(microseconds), F.lit(0)) / 1e6).alias("seconds"),
+        )
+        .withColumn("tokens_per_second", F.when(seconds > 0, tokens / seconds).otherwise(0.0))
+        .select(F.when(F.col("doctype").isNull(), "all").otherwise("doctype").alias("scope"), "*")
+        .fillna("", "doctype")
+    )
+
+
+# Contexts and the set itself
+
+
+def _numbered(chunks: DataFrame) -> DataFrame:
+    """Add `chunk_index`, which counts all chunks from 1 in document order. Only counts are sorted, no text."""
+    offsets = with_running_total(chunks.groupBy("doc_id").count(), F.col("count"), ["doc_id"])
+    index = F.col("so_far") - F.col("count") + F.col("chunk_no") + 1
+    return chunks.join(offsets, "doc_id", "left").select(*chunks.columns, index.alias("chunk_index"))
+
+
+def _context_slots(asked: DataFrame, chunks: DataFrame, chunk_count: int, sampling: Sampling) -> DataFrame:
+    """One row per question and `slot` of its shuffled context, naming the chunk there and whether it `is_own`.
+
+    With too few chunks for the distractors, a context holds them all.
+    """
+
+    def draw(purpose: str, number: Column, choices: Column | int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(sampling.seed), F.lit(purpose), *QUESTION_KEY, number), choices)
+
+    def other_than(taken: Column, purpose: str) -> Column:
+        # A draw among the chunks that are left, stepping over those taken.
+        free = draw(purpose, F.array_size(taken), chunk_count - F.array_size(taken)) + 1
+        return F.aggregate(F.sort_array(taken), free, lambda index, skipped: index + (skipped <= index).cast("int"))
+
+    own = F.array("chunk_index")
+    draws = F.array_repeat(F.lit(0), min(sampling.distractors, chunk_count - 1))
+    drawn = F.aggregate(draws, own, lambda taken, _: F.array_append(taken, other_than(taken, "distractor")))
+    if sampling.own_chunk_probability < 1 and chunk_count > 1:
+        keeps_own = draw("own", F.lit(0), _ODDS_SCALE) < sampling.own_chunk_probability * _ODDS_SCALE
+        stand_in = other_than(own, "stand-in")
+        drawn = F.transform(drawn, lambda index, at: F.when((at > 0) | keeps_own, index).otherwise(stand_in))
+    lots = F.transform(drawn, lambda index, at: F.struct(draw("order", at, _ODDS_SCALE), index.alias("index")))
+
+    slots = asked.select(*QUESTION_KEY, "chunk_index", F.posexplode(F.sort_array(lots)["index"]).alias("slot", "drawn"))
+    texts = chunks.select(
+        F.col("chunk_index").alias("drawn"),
+        F.col("doc_id").alias("context_doc_id"),
+        F.col("chunk_no").alias("context_chunk_no"),
+        F.col("chunk").alias("context_text"),
+    )
+    return (
+        slots.join(texts.hint("merge"), "drawn")
+        .withColumn("is_own", F.col("drawn") == F.col("chunk_index"))
+        .drop("drawn", "chunk_index")
+    )
 
 
 def sample_distractors(
     spark: SparkSession, data_dir: str, distractors: int = 3, own_chunk_probability: float = 0.8, seed: int = 42
 ) -> DataFrame:
     """Draw a shuffled context for every question: one row per slot, and none if there are too few chunks."""
-    chunks = materialize(contexts.numbered(_chunks(spark, data_dir)))
-    count, asked = chunks.count(), teacher_log.questions(chunks)
-    sampling = Sampling(distractors, own_chunk_probability, seed)
-    return contexts.context_slots(asked if count > distractors else asked.limit(0), chunks, count, sampling)
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    chunks = _numbered(_fixed_chunks(docs)).checkpoint()
+    chunk_count = chunks.count()
+    asked = chunks.where(F.lit(chunk_count > distractors)).select("*", F.inline(_question_lines()))
+    return _context_slots(asked, chunks, chunk_count, Sampling(distractors, own_chunk_probability, seed))
+
+
+def _training_rows(answered: DataFrame) -> DataFrame:
+    """Add the remaining `SET_COLUMNS` to answered questions that have a `context`."""
+    documents = F.transform("context", lambda text: F.concat(F.lit("<DOCUMENT>"), text, F.lit("</DOCUMENT>\n")))
+    return answered.withColumns(
+        {
+            "id": F.concat_ws("-", *QUESTION_KEY),
+            "type": F.when(F.col("doctype") == "api", "api call").otherwise("general"),
+            "oracle_context": F.col("chunk"),
+            "cot_answer": F.col("outcome.cot_answer"),
+            "instruction": F.concat_ws("", documents, "question"),
+        }
+    )
+
+
+def _write_wave(wave: DataFrame, chunks: DataFrame, chunk_count: int, sampling: Sampling, wave_dir: str) -> None:
+    """Write the `rows` that some chunks give, and then one `progress` record per chunk, even if it gave none."""
+    is_answered = F.filter(_question_lines(), lambda line: line["outcome"]["cot_answer"].isNotNull())
+    answered = wave.select("*", F.inline(is_answered)).drop("reply")
+    contexts = (
+        _context_slots(answered, chunks, chunk_count, sampling)
+        .groupBy(*QUESTION_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "context_text")))["context_text"].alias("context"))
+    )
+    rows = _training_rows(answered.join(contexts.hint("merge"), QUESTION_KEY))
+    rows.select(*SET_COLUMNS, _answer_request().alias("answer_request")).write.parquet(f"{wave_dir}/rows")
+
+    progress = wave.withColumns({"question_request": _question_request(), "rows": F.array_size(is_answered)})
+    progress.select("chunk_index", "question_request", "rows").write.parquet(f"{wave_dir}/progress")
+
+
+def _build_in_waves(
+    docs: DataFrame,
+    work_dir: str,
+    chunk_size: int,
+    sampling: Sampling,
+    wave_chunks: int | None = None,
+    enough_rows: int | None = None,
+) -> DataFrame:
+    """Work through the chunks in document order, saving wave by wave, and return all saved rows.
+
+    A second call does only the missing chunks, or only as many as it takes to have `enough_rows`. Every wave
+    reads all chunks to fetch its distractors, so by default there are only a few. Each choice of settings
+    has its own subfolder of `work_dir`, so saved work is never mixed across them.
+    """
+    spark, chunks_dir = docs.sparkSession, f"{work_dir}/size-{chunk_size}"
+    if saved := finished_versions(spark, chunks_dir, "chunks"):
+        chunks_path = f"{saved[max(saved)]}/chunks"
+    else:
+        chunks_path = f"{new_version(spark, chunks_dir)}/chunks"
+        _numbered(_fixed_chunks(docs, chunk_size)).write.parquet(chunks_path)
+    chunks = spark.read.parquet(chunks_path)
+    chunk_count = chunks.count()
+
+    settings = f"distractors-{sampling.distractors}-own-{sampling.own_chunk_probability:g}-seed-{sampling.seed}"
+    waves_dir = f"{chunks_dir}/{settings}"
+    largest_wave = wave_chunks or max(_SMALLEST_WAVE, chunk_count // _MOST_WAVES + 1)
+    while True:
+        waves = finished_versions(spark, waves_dir, "progress").values()
+        progress = spark.read.schema(_PROGRESS_SCHEMA).parquet(*(f"{wave}/progress" for wave in waves))
+        done, rows = progress.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first() if waves else (0, 0)
+        if waves and (done >= chunk_count or (enough_rows is not None and rows >= enough_rows)):
+            return spark.read.parquet(*(f"{wave}/rows" for wave in waves)).select(*SET_COLUMNS)
+        size = largest_wave if enough_rows is None else min(largest_wave, max(enough_rows - rows, done))
+        wave = chunks.where(F.col("chunk_index").between(done + 1, done + size))
+        _write_wave(wave, chunks, chunk_count, sampling, new_version(spark, waves_dir))
 
 
 def build_finetune_set(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    chunk_size: int = DEFAULT_CHUNK_SIZE,
+    chunk_size: int = CHUNK_SIZE,
     distractors: int = 3,
     own_chunk_probability: float = 1.0,
     seed: int = 42,
@@ -76,13 +411,15 @@ def build_finetune_set(
     """Build a set of questions, each with its own chunk among distractors and the teacher's reasoned answer.
 
     Progress is saved in `work_dir` up to eight times, or after every `wave_chunks` chunks, and a second run
-    does only what is missing. The whole set is published in `work_dir/published`.
+    does only what is missing. The whole set is published in `work_dir/published`, in a `set_format` of
+    `convert_set` and as a `file_type` of jsonl or parquet.
     """
-    work_dir, target = output_folder(spark, work_dir, "finetune"), SetFormat(set_format)
-    sampling = Sampling(distractors, own_chunk_probability, seed)
-    rows = SetBuilder(load(spark, data_dir, "source_docs"), work_dir, chunk_size, sampling).build(wave_chunks)
-    with publishing(spark, f"{work_dir}/published", "finetune") as folder:
-        export(target.apply(rows), f"{folder}/set", file_type)
+    work_dir, file_format = work_dir or scratch_folder(spark), FILE_FORMATS[file_type]
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    rows = _build_in_waves(docs, work_dir, chunk_size, Sampling(distractors, own_chunk_probability, seed), wave_chunks)
+    run_dir = new_version(spark, f"{work_dir}/published")
+    _in_format(rows, set_format).write.save(f"{run_dir}/set.{file_type}", file_format, ignoreNullFields=False)
     return rows
 
 
@@ -91,14 +428,61 @@ def stop_at_row_limit(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     Rows that an earlier run saved in `work_dir` count towards the limit and keep their ids.
     """
-    work_dir = output_folder(spark, work_dir, "finetune")
-    builder = SetBuilder(load(spark, data_dir, "source_docs"), work_dir, DEFAULT_CHUNK_SIZE, Sampling())
-    first = ranked(builder.build(enough_rows=limit), place=QUESTION_KEY).where(f"place <= {limit}")
-    renumbered = first.selectExpr(
-        *("'seed_task_' || (place - 1) AS id" if c == "id" else c for c in contexts.SET_COLUMNS)
+    work_dir = work_dir or scratch_folder(spark)
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    rows = _build_in_waves(docs, work_dir, CHUNK_SIZE, Sampling(), enough_rows=limit)
+    first = (
+        with_ranks(rows, place=QUESTION_KEY)
+        .where(F.col("place") <= limit)
+        .withColumn("id", F.format_string("seed_task_%d", F.col("place") - 1))
+        .drop("place")
+    )
+    path = new_version(spark, f"{work_dir}/published") + "/set.parquet"
+    first.write.parquet(path)
+    return spark.read.schema(first.schema).parquet(path).select(*QUESTION_KEY, "id", "question", "cot_answer")
+
+
+# The formats in which a set is handed to trainers and evaluators
+
+
+def _in_format(
+    rows: DataFrame,
+    set_format: str,
+    keep: Sequence[str] = (),
+    prompt_column: str = "prompt",
+    completion_column: str = "completion",
+    stop_token: str = STOP_TOKEN,
+    system_message: str = SYSTEM_MESSAGE,
+) -> DataFrame:
+    """Convert a set, dropping the rows without an instruction or an answer. The `keep` columns stay in front."""
+    if set_format not in NEEDED_COLUMNS:
+        raise ValueError(f"unknown format {set_format!r}; choose from {', '.join(NEEDED_COLUMNS)}")
+    if missing := [name for name in NEEDED_COLUMNS[set_format] if name not in rows.columns]:
+        raise ValueError(f"the {set_format} format needs the columns {', '.join(missing)}")
+    if set_format == "unchanged":
+        return rows
+
+    instruction, cot_answer = F.col("instruction"), F.col("cot_answer")
+    usable = rows.where((instruction != "") & (cot_answer != ""))
+    if set_format == "completion":
+        completion = F.concat(cot_answer, F.lit(stop_token))
+        return usable.select(*keep, instruction.alias(prompt_column), completion.alias(completion_column))
+    if set_format == "chat":
+        opening = [("system", F.lit(system_message))] if system_message else []
+        turns = [*opening, ("user", instruction), ("assistant", cot_answer)]
+        messages = F.array(*(F.struct(F.lit(role).alias("role"), text.alias("content")) for role, text in turns))
+        return usable.select(*keep, messages.alias("messages"))
+
+    def final_answer(text: Column) -> Column:
+        return F.when(text != "", F.substring_index(text, ANSWER_TAG, -1))
+
+    last_line = F.substring_index(instruction, "\n", -1)
+    context = F.left(instruction, F.length(instruction) - F.length(last_line) - 1)
+    tested = ["answer", final_answer(F.col("answer")).alias("final_answer")] if "answer" in rows.columns else []
+    return usable.select(
+        *keep, "question", context.alias("context"), final_answer(cot_answer).alias("gold_final_answer"), *tested
     )
-    with publishing(spark, f"{work_dir}/published", "finetune") as folder:
-        return export(renumbered, f"{folder}/set").select(*QUESTION_KEY, "id", "question", "cot_answer")
 
 
 def convert_set(
@@ -114,20 +498,21 @@ def convert_set(
 ) -> DataFrame:
     """Convert a saved set to the completion, chat or eval format, or copy it with its columns unchanged.
 
-    A set that lacks a column which the format needs is refused. An empty `system_message` is left out.
+    The input is JSON Lines if its name ends in .jsonl, else Parquet. The output gets the extension of its
+    `file_type` unless it has it. A set that lacks a column which the format needs is refused.
     """
-    target = SetFormat(set_format, prompt_column, completion_column, stop_token, system_message)
-    return export(target.apply(read_records(spark, input_path)), output_path, file_type)
+    saved = spark.read.load(input_path, "json" if input_path.endswith(".jsonl") else "parquet", mode="FAILFAST")
+    converted = _in_format(saved, set_format, (), prompt_column, completion_column, stop_token, system_message)
 
+    path = f"{output_path.removesuffix(f'.{file_type}')}.{file_type}"
+    converted.write.save(path, FILE_FORMATS[file_type], ignoreNullFields=False)
+    return spark.read.load(path, FILE_FORMATS[file_type], converted.schema)
 
-def _export_undistracted(
-    spark: SparkSession, data_dir: str, out_dir: str | None, target: SetFormat, file_type: str
-) -> DataFrame:
-    """Save the set without distractors and its conversion; return the converted rows with their keys."""
-    with publishing(spark, out_dir, f"{target.name}-set") as folder:
-        saved = export(contexts.undistracted_set(_chunks(spark, data_dir)), f"{folder}/set")
-        export(target.apply(saved), f"{folder}/{target.name}", file_type)
-    return target.apply(saved, keep=QUESTION_KEY)
+
+def _undistracted_set(docs: DataFrame) -> DataFrame:
+    """The set whose contexts hold only the question's own chunk, with the tested model's `answer`."""
+    asked = _fixed_chunks(docs).select("*", F.inline(_question_lines()))
+    return _training_rows(asked.withColumns({"context": F.array("chunk"), "answer": F.col("outcome.model_answer")}))
 
 
 def export_completion(
@@ -137,8 +522,13 @@ def export_completion(
     file_type: str = "jsonl",
     stop_token: str = STOP_TOKEN,
 ) -> DataFrame:
-    """Export the set without distractors as pairs of prompt and completion. See `convert_set` for other sets."""
-    return _export_undistracted(spark, data_dir, out_dir, SetFormat("completion", stop_token=stop_token), file_type)
+    """Export the set without distractors as pairs of prompt and completion. See `convert_set` for saved sets."""
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    pairs = _in_format(_undistracted_set(docs), "completion", QUESTION_KEY, stop_token=stop_token)
+    path = f"{new_version(spark, out_dir)}/completion.{file_type}"
+    pairs.drop(*QUESTION_KEY).write.save(path, FILE_FORMATS[file_type])
+    return pairs
 
 
 def export_chat(
@@ -149,27 +539,19 @@ def export_chat(
     system_message: str = SYSTEM_MESSAGE,
 ) -> DataFrame:
     """Export the set without distractors as chat conversations. An empty `system_message` is left out."""
-    return _export_undistracted(spark, data_dir, out_dir, SetFormat("chat", system_message=system_message), file_type)
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+
+    chats = _in_format(_undistracted_set(docs), "chat", QUESTION_KEY, system_message=system_message)
+    path = f"{new_version(spark, out_dir)}/chat.{file_type}"
+    chats.drop(*QUESTION_KEY).write.save(path, FILE_FORMATS[file_type])
+    return chats
 
 
 def export_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_type: str = "jsonl") -> DataFrame:
     """Export the set without distractors as evaluation rows: bare context, and both final answers."""
-    return _export_undistracted(spark, data_dir, out_dir, SetFormat("eval"), file_type)
-
-
-def collect_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Attach the tested model's answer, or the error it met, to every question.
+    docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
-    Writes the `answers` and a `summary` with the share of errors.
-    """
-    answers = teacher_log.tested_answers(teacher_log.questions(_chunks(spark, data_dir)))
-    with publishing(spark, out_dir, "answers") as folder:
-        answers = export(answers, f"{folder}/answers", "jsonl")
-        counts = answers.selectExpr("count(*) AS questions", "count(error) AS errors")
-        write_jsonl(counts.selectExpr("*", "try_divide(errors, questions) AS error_share"), f"{folder}/summary.jsonl")
-    return answers
-
-
-def token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the calls, tokens and throughput of the model work behind a fine-tuning set."""
-    return teacher_log.usage(load(spark, data_dir, "source_docs"))
+    rows = _in_format(_undistracted_set(docs), "eval", QUESTION_KEY)
+    path = f"{new_version(spark, out_dir)}/eval.{file_type}"
+    rows.drop(*QUESTION_KEY).write.save(path, FILE_FORMATS[file_type], ignoreNullFields=False)
+    return rows

@@ -1,27 +1,149 @@
-"""Jobs around an inference run: storing its replies, and finding what is still to be run."""
+"""Jobs around an inference run: storing its replies, and finding what is still to be run.
+
+Replies arrive as a log of writes. The *current result* of a model and entry is its latest write, and among
+those the last to arrive. The result store keeps the writes as JSON Lines:
+
+    STORE/v0000000001-.../changes/model_dir=M/folder=F/category=C/part-....json
+
+Each upsert adds one version with the writes that the store did not hold yet. Files never change afterwards,
+so results that a batch does not touch stay as they are, and a stop in mid-write loses nothing. Jobs that
+take a `result_dir` read that store if it is given, and the data folder's log otherwise.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.functions.json_values import parse_strictly, string_at
+from callgauge.operators.ranking import with_ranks
+from callgauge.plans.testset import (
+    FORMAT_CATEGORY,
+    category_catalog,
+    category_in_id,
+    list_entries,
+    resolve_categories,
+    with_dependencies,
+)
+from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
+from callgauge.sources.schemas import EVAL_CASES, JSON_TIMESTAMP, MODEL_REGISTRY, MODEL_RESULTS
+
+RESULT_KEY = ["model", "entry_id"]
+STORE_LAYOUT = ["model_dir", "folder", "category"]
+STORE_SCHEMA = f"{MODEL_RESULTS}, model_dir string, folder string, category string"
+SELECTION_SCHEMA = "model string, category string, entry_ids array<string>"
+
+# How the result of a failed inference starts.
+FAILURE_PREFIX = "Error during inference: "
 
-from callgauge.operators.testset import planning
-from callgauge.operators.testset.catalog import category_sizes, choose_models, resolve_categories
-from callgauge.operators.testset.entries import all_entries, main_category
-from callgauge.session import materialize, output_folder
-from callgauge.sources.readers import load, load_spread, read_records
-from callgauge.sources.result_store import ResultStore, read_writes
-from callgauge.sources.writers import publishing, write_jsonl
+_IDS_PER_LINE = 10_000
 
 
-def store_results(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
+def stored_writes(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Every write in the result store, once: its last compacted version and all changes since.
+
+    Filters on `model_dir`, `folder` and `category` spare Spark from opening other files.
+    """
+    compacted = finished_versions(spark, result_dir, "whole")
+    since = max(compacted, default=0)
+    parts = [f"{compacted[since]}/whole"] if compacted else []
+    for number, folder in finished_versions(spark, result_dir, "changes").items():
+        if number > since:
+            parts.append(f"{folder}/changes")
+    if not parts:
+        return spark.read.schema(STORE_SCHEMA).json([])
+    return reduce(DataFrame.unionByName, [spark.read.schema(STORE_SCHEMA).json(part) for part in parts])
+
+
+def store_results(
+    spark: SparkSession,
+    data_dir: str,
+    result_dir: str | None = None,
+    input_format: str = "parquet",
+    compact: bool = False,
+) -> DataFrame:
     """Upsert the log of model replies into the result store in `result_dir`, and read the store back.
 
-    Returns the current result of every model and entry. The job may be repeated, and fed the log in any
-    pieces and order, without changing the outcome.
+    Returns the current result of every model and entry, with the number of writes that it has seen. The job
+    may be repeated, and fed the log in any pieces and order, without changing the outcome. With `compact`,
+    the new version holds the whole store, after which the older ones are no longer read.
     """
-    store = ResultStore(spark, output_folder(spark, result_dir, "results"))
-    store.upsert(load(spark, data_dir, "model_results"))
-    return store.results()
+    result_dir = result_dir or scratch_folder(spark)
+    log = spark.read.load(f"{data_dir}/model_results.{input_format}", input_format, MODEL_RESULTS, mode="FAILFAST")
+    known = stored_writes(spark, result_dir)
+
+    category = F.col("category")
+    memory_folder = F.regexp_replace(category, "^memory_", "agentic/memory/")
+    folder = (
+        F.when(category.contains(FORMAT_CATEGORY), FORMAT_CATEGORY)
+        .when(category.contains("live"), "live")
+        .when(category.contains("multi_turn"), "multi_turn")
+        .when(category.startswith("memory_"), F.replace(memory_folder, F.lit("_prereq")))
+        .when(category.contains("web_search"), "agentic")
+        .otherwise("non_live")
+    )
+    fresh = (
+        log.dropDuplicates(["write_id"])
+        .join(known, "write_id", "left_anti")
+        .withColumns({"model_dir": F.translate("model", "/", "_"), "category": category_in_id("entry_id")})
+        .withColumn("folder", folder)
+    )
+    rows, table = (fresh.unionByName(known), "whole") if compact else (fresh, "changes")
+    # Ranges gather a subfolder's rows into few files, yet split one that is too large for a task.
+    (
+        rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *STORE_LAYOUT, "write_id")
+        .sortWithinPartitions(*STORE_LAYOUT, "write_id")
+        .write.partitionBy(*STORE_LAYOUT)
+        .json(f"{new_version(spark, result_dir)}/{table}", timestampFormat=JSON_TIMESTAMP, ignoreNullFields=False)
+    )
+
+    return (
+        stored_writes(spark, result_dir)
+        .groupBy(*RESULT_KEY, *STORE_LAYOUT)
+        .agg(F.max(F.struct("written_at", "write_id", "result")).alias("current"), F.count("*").alias("writes"))
+        .select(*RESULT_KEY, *STORE_LAYOUT, "current.write_id", "current.written_at", "writes", "current.result")
+    )
+
+
+def list_results(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
+    """List the models that have results: how many, in how many categories, and when they were written."""
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
+
+    return (
+        writes.groupBy(*RESULT_KEY)
+        .agg(F.min("written_at").alias("first"), F.max("written_at").alias("last"))
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("results"),
+            F.count_distinct(category_in_id("entry_id")).alias("categories"),
+            F.min("first").alias("first_written"),
+            F.max("last").alias("last_written"),
+        )
+    )
+
+
+def choose_models(registry: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The registry rows of the named models. A name that is not registered is refused."""
+    chosen = registry.where(F.col("model").isin(*names))
+    if unknown := set(names) - {row.model for row in chosen.select("model").collect()}:
+        raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
+    return chosen
+
+
+def _full_run(entries: DataFrame, models: DataFrame) -> DataFrame:
+    """Every entry for every model, which is what a full run consists of.
+
+    The entries are hashed into lanes and each model is listed once per lane, so the work spreads evenly
+    whether or not Spark finds the models few enough to broadcast.
+    """
+    lanes = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    models_in_lanes = models.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    entries_in_lanes = entries.withColumn("lane", F.pmod(F.xxhash64("entry_id"), lanes))
+    return entries_in_lanes.join(models_in_lanes, "lane", "left").dropna(subset="model").drop("lane")
 
 
 def plan_generation(
@@ -38,24 +160,60 @@ def plan_generation(
 
     `categories` may mix categories and collections; `selection` is the path of an id list such as
     `rerun_failed_inference` writes. With `overwrite`, entries are planned even if they have a result.
-    The `plan` is also written, one subfolder per model.
+    Native function-calling models skip the prompt-format test, and a prerequisite is dropped when nothing
+    that it prepares is pending. The `plan` is also written, one subfolder per model.
     """
-    cases = load_spread(spark, data_dir, "eval_cases")
-    chosen = choose_models(load(spark, data_dir, "model_registry"), models).select("model", "is_fc_model")
-    entries = all_entries(cases)
+    ensure_checkpoint_dir(spark)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    if models is not None:
+        registry = choose_models(registry, models)
+
+    category, prepared_category = F.col("category"), F.replace("category", F.lit("_prereq"))
+    entries = list_entries(cases)
     if categories is not None:
-        entries = entries.where(main_category().isin(*resolve_categories(cases, categories)))
+        chosen = resolve_categories(category_catalog(spark, data_dir), categories)
+        entries = entries.where(prepared_category.isin(chosen))
     if selection is None:
-        pending = planning.for_each_model(entries, "entry_id", chosen)
+        wanted = _full_run(entries, registry)
     else:
-        named = read_records(spark, selection, planning.SELECTION_SCHEMA)
-        pending = planning.selected_entries(entries, named).join(chosen, "model")
+        id_lists = spark.read.schema(SELECTION_SCHEMA).json(selection, mode="FAILFAST")
+        named = id_lists.select("model", "category", F.explode("entry_ids").alias("entry_id")).distinct()
+        wanted = entries.join(named, ["category", "entry_id"]).join(registry, "model")
     if not overwrite:
-        done = read_writes(spark, data_dir, result_dir, models).select(*planning.RESULT_KEY).distinct()
-        pending = pending.join(done, planning.RESULT_KEY, "left_anti")
-    plan = planning.work_plan(pending)
-    with publishing(spark, out_dir, "plan") as folder:
-        write_jsonl(plan, f"{folder}/plan.jsonl", "model", order=["work_no"])
+        if result_dir is None:
+            writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+        else:
+            writes = stored_writes(spark, result_dir)
+        wanted = wanted.join(writes.select(*RESULT_KEY).distinct(), RESULT_KEY, "left_anti")
+    pending = (
+        wanted.where(~(F.col("is_fc_model") & (category == FORMAT_CATEGORY)))
+        .select(*RESULT_KEY, "category", "entry_index", "case_id", "dataset", "line_no", "scenario")
+        .checkpoint()
+    )
+
+    open_categories = pending.select("model", category.alias("prepares")).distinct()
+    needed_prerequisites = (
+        pending.where(category.contains("prereq"))
+        .withColumn("prepares", prepared_category)
+        .join(open_categories, ["model", "prepares"], "left_semi")
+        .drop("prepares")
+    )
+    kept = pending.where(~category.contains("prereq")).unionByName(needed_prerequisites)
+    priority = (
+        F.when(category.contains("prereq"), 0)
+        .when(category.contains("web_search"), 1)
+        .when(category.contains("multi_turn"), 3)
+        .when(category.contains("memory"), 4)
+        .otherwise(2)
+    )
+    linked = with_dependencies(kept, by=["model"]).select(
+        *RESULT_KEY, "category", priority.alias("priority"), "entry_index", "depends_on"
+    )
+    numbered = with_ranks(linked, ["model"], work_no=["priority", "category", "entry_index", "entry_id"])
+    plan = numbered.select(*RESULT_KEY, "category", "priority", "work_no", "depends_on")
+
+    plan.orderBy("model", "work_no").write.partitionBy("model").json(f"{new_version(spark, out_dir)}/plan.jsonl")
     return plan
 
 
@@ -66,33 +224,92 @@ def audit_result_coverage(
 
     Writes the ids behind the counts as `missing` and `stray`.
     """
-    cases = load_spread(spark, data_dir, "eval_cases")
-    entries = all_entries(cases).select("entry_id", "category")
-    registry = load(spark, data_dir, "model_registry").select("model")
-    placements = materialize(planning.result_placements(read_writes(spark, data_dir, result_dir), entries))
-    missing = planning.for_each_model(entries, "entry_id", registry).join(placements, planning.RESULT_KEY, "left_anti")
-    with publishing(spark, out_dir, "coverage") as folder:
-        write_jsonl(missing, f"{folder}/missing.jsonl")
-        write_jsonl(placements.where("stray").select(*missing.columns), f"{folder}/stray.jsonl")
-    return planning.coverage(placements, category_sizes(cases), registry)
+    ensure_checkpoint_dir(spark)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet").select("model")
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
+
+    entries = list_entries(cases).select("entry_id", "category")
+    results = (
+        writes.groupBy(*RESULT_KEY)
+        .agg(F.max("written_at").alias("written_at"))
+        .join(entries, "entry_id", "left")
+        .withColumn("state", F.when(F.col("category").isNull(), "stray").otherwise("answered"))
+        .withColumn("category", F.coalesce("category", category_in_id("entry_id")))
+    )
+    missing = _full_run(entries, registry).join(writes.select(*RESULT_KEY).distinct(), RESULT_KEY, "left_anti")
+    states = results.unionByName(missing.withColumn("state", F.lit("missing")), allowMissingColumns=True).checkpoint()
+
+    run_dir = new_version(spark, out_dir)
+    for state in ("missing", "stray"):
+        states.where(F.col("state") == state).select(*RESULT_KEY, "category").write.json(f"{run_dir}/{state}.jsonl")
+
+    return (
+        states.groupBy("model", "category")
+        .agg(
+            F.count_if(F.col("state") == "answered").alias("answered"),
+            F.count_if(F.col("state") == "stray").alias("stray"),
+            F.max("written_at").alias("last_written"),
+        )
+        .join(entries.groupBy("category").agg(F.count("*").alias("entries")), "category", "left")
+        .join(registry.withColumn("registered", F.lit(True)), "model", "left")
+        .fillna({"entries": 0, "registered": False})
+        .select(
+            "model",
+            "category",
+            "registered",
+            "entries",
+            "answered",
+            (F.col("entries") - F.col("answered")).alias("missing"),
+            "stray",
+            ((F.col("entries") == F.col("answered")) & (F.col("stray") == 0)).alias("complete"),
+            "last_written",
+        )
+    )
 
 
 def rerun_failed_inference(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
 ) -> DataFrame:
-    """Find the entries whose latest inference failed.
+    """Find the entries whose latest inference failed, with the reason and how many writes failed in all.
 
     Writes them as a `selection` per model, which `plan_generation` takes (with `overwrite`) for a rerun.
     """
-    entries = all_entries(load(spark, data_dir, "eval_cases"))
-    failed = materialize(planning.failed_inferences(read_writes(spark, data_dir, result_dir), entries))
-    with publishing(spark, out_dir, "rerun") as folder:
-        write_jsonl(
-            planning.as_selection(failed), f"{folder}/selection.jsonl", "model", order=["category", "entry_ids"]
-        )
-    return failed
+    ensure_checkpoint_dir(spark)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
 
+    # Only a result that holds the prefix, or an escape that might hide it, is worth parsing.
+    suspect = F.col("result").contains(FAILURE_PREFIX) | F.col("result").contains("\\u00")
+    reason = F.when(F.col("text").startswith(FAILURE_PREFIX), F.substr("text", F.lit(len(FAILURE_PREFIX) + 1)))
+    failed = (
+        writes.withColumn("text", F.when(suspect, string_at(parse_strictly("result"))))
+        .select(*RESULT_KEY, "written_at", "write_id", reason.alias("reason"))
+        .distinct()
+        .groupBy(*RESULT_KEY)
+        .agg(
+            F.max_by("reason", F.struct("written_at", "write_id")).alias("reason"),
+            F.count("reason").alias("failed_writes"),
+        )
+        .where(F.col("reason").isNotNull())
+        .join(list_entries(cases), "entry_id")
+        .select(*RESULT_KEY, "category", "case_id", "reason", "failed_writes")
+        .checkpoint()
+    )
 
-def list_results(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
-    """List the models that have results: how many, in how many categories, and when they were last written."""
-    return planning.result_overview(read_writes(spark, data_dir, result_dir))
+    # A long list of ids is spread over several lines, so that none has to fit into one row.
+    line_counts = failed.groupBy("model", "category").agg(F.ceil(F.count("*") / _IDS_PER_LINE).alias("lines"))
+    selection = (
+        failed.join(line_counts, ["model", "category"])
+        .groupBy("model", "category", F.pmod(F.hash("entry_id"), "lines"))
+        .agg(F.sort_array(F.collect_list("entry_id")).alias("entry_ids"))
+        .select("model", "category", "entry_ids")
+    )
+    selection.write.partitionBy("model").json(f"{new_version(spark, out_dir)}/selection.jsonl")
+    return failed

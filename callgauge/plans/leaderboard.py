@@ -1,102 +1,603 @@
-"""Jobs that go from raw replies to ranked boards.
+"""Jobs that add verdicts up to scores, keep those between runs, and publish ranked boards.
 
-Each reads the replies from the result store in `result_dir` if one is given, else from the data folder's log.
+Replies come from the result store in `result_dir` if one is given, else from the data folder's log. Evaluation
+is partial: entries without a result do not count. A model is *scored* if at least one of its results counts.
+
+The score store has one version per run. A version holds all `scores`, since those are few, but only the
+`failures` behind the scores that this run wrote; `run` in a score names the version that has its failures.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callgauge.operators.scoring import boards, results, usage, verdicts
-from callgauge.operators.scoring.score_tree import roll_up
-from callgauge.operators.testset.catalog import category_sizes
-from callgauge.plans.checks import scoring_inputs
-from callgauge.session import materialize
-from callgauge.sources.writers import published, publishing, write_csv
+from callgauge.functions.json_values import LIST, NUMBER_PATTERN, parse_strictly
+from callgauge.operators.ranking import exact_quantiles, with_ranks
+from callgauge.plans.checks import judge_results
+from callgauge.plans.decoding import match_results
+from callgauge.plans.inference import choose_models, stored_writes
+from callgauge.plans.testset import (
+    FORMAT_CATEGORY,
+    FORMAT_CONFIGS,
+    category_catalog,
+    category_in_id,
+    list_entries,
+    resolve_categories,
+)
+from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
+from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS
 
+SCORE_KEY = ["model", "category"]
+SCORES_SCHEMA = """
+    model string, category string, run int, correct_count bigint, total_count bigint, accuracy double,
+    variance double, std double, max_delta double,
+    configs array<struct<config: string, correct_count: bigint, total_count: bigint, accuracy: double>>"""
+FAILURES_SCHEMA = """
+    model string, category string, run int, entry_id string, error_type string, result string, accepted string"""
 
-def _tree(tallies: DataFrame, cases: DataFrame) -> DataFrame:
-    return roll_up(verdicts.accuracies(tallies, "model", "category"), category_sizes(cases))
+# Categories that older runs still hold results for, but that are no longer scored.
+RETIRED_CATEGORIES = r"^(exec_.*|rest|sql|chatable)$"
 
+# Self-hosted models are charged for the time of a GPU node, shared by the requests that it serves at once.
+NODE_DOLLARS_PER_HOUR = 23.92
+CONCURRENT_REQUESTS = 100
 
-def score_tree(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
-    """Roll category accuracies up to the overall score; what was not run counts as 0 but shows as missing."""
-    writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    return _tree(verdicts.tallies(verdicts.judge(writes, cases, registry)), cases).drop("complete")
+# The score tree: the children of each inner node, with their weights. Those of `live` also count by size.
+SCORE_TREE = {
+    "simple": dict.fromkeys(["simple_python", "simple_java", "simple_javascript"], 1),
+    "non_live": dict.fromkeys(["simple", "multiple", "parallel", "parallel_multiple"], 1),
+    "live": dict.fromkeys(["live_simple", "live_multiple", "live_parallel", "live_parallel_multiple"], 1),
+    "multi_turn": dict.fromkeys(
+        ["multi_turn_base", "multi_turn_miss_func", "multi_turn_miss_param", "multi_turn_long_context"], 1
+    ),
+    "web_search": dict.fromkeys(["web_search_base", "web_search_no_snippet"], 1),
+    "memory": dict.fromkeys(["memory_kv", "memory_vector", "memory_rec_sum"], 1),
+    "agentic": dict.fromkeys(["web_search", "memory"], 1),
+    "all_irrelevance": dict.fromkeys(["irrelevance", "live_irrelevance"], 1),
+    "overall": {"non_live": 10, "live": 10, "all_irrelevance": 10, "multi_turn": 30, "agentic": 40},
+}
+
+# The nodes that are shown even if some of their categories were not run.
+ALWAYS_SHOWN = ["overall", "non_live", "live", "multi_turn", "agentic"]
+
+# The items of each published board, in order, with their column headings.
+SECTION_BOARDS = {
+    "non_live": {
+        "non_live": "Non-Live Overall Acc",
+        "summary": "AST Summary",
+        "simple": "Simple AST",
+        "simple_python": "Python Simple AST",
+        "simple_java": "Java Simple AST",
+        "simple_javascript": "JavaScript Simple AST",
+        "multiple": "Multiple AST",
+        "parallel": "Parallel AST",
+        "parallel_multiple": "Parallel Multiple AST",
+        "irrelevance": "Irrelevance Detection",
+    },
+    "live": {
+        "live": "Live Overall Acc",
+        "summary": "AST Summary",
+        "live_simple": "Python Simple AST",
+        "live_multiple": "Python Multiple AST",
+        "live_parallel": "Python Parallel AST",
+        "live_parallel_multiple": "Python Parallel Multiple AST",
+        "live_irrelevance": "Irrelevance Detection",
+        "live_relevance": "Relevance Detection",
+    },
+    "multi_turn": {
+        "multi_turn": "Multi Turn Overall Acc",
+        "multi_turn_base": "Base",
+        "multi_turn_miss_func": "Miss Func",
+        "multi_turn_miss_param": "Miss Param",
+        "multi_turn_long_context": "Long Context",
+    },
+    "agentic": {
+        "agentic": "Agentic Overall Acc",
+        "web_search": "Web Search Summary",
+        "web_search_base": "Web Search Base",
+        "web_search_no_snippet": "Web Search No Snippet",
+        "memory": "Memory Summary",
+        "memory_kv": "Memory KV",
+        "memory_vector": "Memory Vector",
+        "memory_rec_sum": "Memory Recursive Summarization",
+    },
+}
+OVERALL_BOARD = {
+    "non_live": "Non-Live AST Acc",
+    "simple": "Non-Live Simple AST",
+    "multiple": "Non-Live Multiple AST",
+    "parallel": "Non-Live Parallel AST",
+    "parallel_multiple": "Non-Live Parallel Multiple AST",
+    "live": "Live Acc",
+    "live_simple": "Live Simple AST",
+    "live_multiple": "Live Multiple AST",
+    "live_parallel": "Live Parallel AST",
+    "live_parallel_multiple": "Live Parallel Multiple AST",
+    "multi_turn": "Multi Turn Acc",
+    "multi_turn_base": "Multi Turn Base",
+    "multi_turn_miss_func": "Multi Turn Miss Func",
+    "multi_turn_miss_param": "Multi Turn Miss Param",
+    "multi_turn_long_context": "Multi Turn Long Context",
+    "agentic": "Agentic Acc",
+    "web_search": "Web Search Acc",
+    "web_search_base": "Web Search Base",
+    "web_search_no_snippet": "Web Search No Snippet",
+    "memory": "Memory Acc",
+    "memory_kv": "Memory KV",
+    "memory_vector": "Memory Vector",
+    "memory_rec_sum": "Memory Recursive Summarization",
+    "live_relevance": "Relevance Detection",
+    "all_irrelevance": "Irrelevance Detection",
+}
+USAGE_HEADINGS = {
+    "cost": "Total Cost ($)",
+    "latency_mean": "Latency Mean (s)",
+    "latency_std": "Latency Standard Deviation (s)",
+    "latency_p95": "Latency 95th Percentile (s)",
+}
+FORMAT_HEADINGS = {"max_delta": "Format Sensitivity Max Delta", "std": "Format Sensitivity Standard Deviation"}
+
+# Standard CSV: a header, doubled quotes, and names left as they are.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _accuracies(verdicts: DataFrame, *by: str) -> DataFrame:
+    return (
+        verdicts.groupBy(*by)
+        .agg(F.count_if("valid").alias("correct_count"), F.count("*").alias("total_count"))
+        .withColumn("accuracy", F.col("correct_count") / F.col("total_count"))
+    )
+
+
+def _format_sensitivity(verdicts: DataFrame) -> DataFrame:
+    """Per model in the format test, its scores by format (`configs`) and their spread in percentage points."""
+    points = F.col("accuracy") * 100
+    score = F.struct("config", "correct_count", "total_count", "accuracy")
+    return (
+        _accuracies(verdicts.where(F.col("config").isNotNull()), "model", "config")
+        .groupBy("model")
+        .agg(
+            F.sort_array(F.collect_list(score)).alias("configs"),
+            F.coalesce(F.var_samp(points), F.lit(0.0)).alias("variance"),
+            (F.max(points) - F.min(points)).alias("max_delta"),
+        )
+        .withColumn("std", F.sqrt("variance"))
+    )
+
+
+def evaluate_results(
+    spark: SparkSession,
+    data_dir: str,
+    score_dir: str | None = None,
+    result_dir: str | None = None,
+    models: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    strict: bool = False,
+    written_before: str | None = None,
+) -> DataFrame:
+    """Score model replies against the accepted answers, and return the scores per model and category.
+
+    Scores and failing entries go to the score store in `score_dir`, where they replace only those of the
+    chosen `models` and `categories` (or collections). Results of unknown models, retired categories and
+    unknown entries are `set_aside`. `strict` refuses categories that a model has not finished.
+    `written_before`, an ISO time that defaults to UTC, scores the replies as they stood at that moment.
+    """
+    ensure_checkpoint_dir(spark)
+    score_dir = score_dir or scratch_folder(spark)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
+
+    entries = chosen_entries = list_entries(cases)
+    if models is not None:
+        registry = choose_models(registry, models)
+        writes = writes.where(F.col("model").isin(*models))
+        if result_dir is not None:
+            writes = writes.where(F.col("model_dir").isin([model.replace("/", "_") for model in models]))
+    if categories is not None:
+        is_chosen = F.col("category").isin(resolve_categories(category_catalog(spark, data_dir), categories))
+        chosen_entries = entries.where(is_chosen)
+        if result_dir is not None:
+            writes = writes.where(is_chosen)
+    if written_before is not None:
+        moment = datetime.fromisoformat(written_before)
+        writes = writes.where(F.col("written_at") < moment.replace(tzinfo=moment.tzinfo or UTC))
+
+    evidence = F.when(~F.col("valid"), F.struct("entry_id", "error_type", "result", "accepted"))
+    verdicts = (
+        judge_results(writes, chosen_entries, registry)
+        .select(*SCORE_KEY, "config", "valid", evidence.alias("evidence"))
+        .checkpoint()
+    )
+    by_format = _format_sensitivity(verdicts).withColumn("category", F.lit(FORMAT_CATEGORY))
+    scores = _accuracies(verdicts, *SCORE_KEY).join(by_format, SCORE_KEY, "left")
+    if strict:
+        sizes = entries.groupBy("category").agg(F.count("*").alias("entries"))
+        unfinished = scores.join(sizes, "category").where(F.col("total_count") < F.col("entries"))
+        if examples := unfinished.orderBy(*SCORE_KEY).take(5):
+            shown = (f"{row.model} has {row.total_count} of {row.entries} in {row.category}" for row in examples)
+            raise ValueError(f"strict evaluation needs finished categories: {'; '.join(shown)}")
+
+    reason = (
+        F.when(F.col("display_name").isNull(), "unknown_model")
+        .when(F.col("case_id").isNotNull(), None)
+        .when(category_in_id("entry_id").rlike(RETIRED_CATEGORIES), "retired_category")
+        .otherwise("unknown_entry")
+    )
+    set_aside = (
+        writes.select("model", "entry_id")
+        .distinct()
+        .join(registry, "model", "left")
+        .join(entries, "entry_id", "left")
+        .select("model", "entry_id", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
 
+    earlier_runs = finished_versions(spark, score_dir, "scores.jsonl")
+    run = max(earlier_runs, default=0) + 1
+    merged = scores.withColumn("run", F.lit(run))
+    if earlier_runs:
+        stored = spark.read.schema(SCORES_SCHEMA).json(f"{earlier_runs[run - 1]}/scores.jsonl")
+        merged = merged.unionByName(stored.join(scores, SCORE_KEY, "left_anti"))
+    run_dir = new_version(spark, score_dir, run)
+    set_aside.write.json(f"{run_dir}/set_aside.jsonl")
+    failures = verdicts.where(~F.col("valid")).select(*SCORE_KEY, F.lit(run).alias("run"), "evidence.*")
+    failures.write.json(f"{run_dir}/failures.jsonl", ignoreNullFields=False)
+    # The scores go last, since writing them is what makes the run count.
+    merged.write.json(f"{run_dir}/scores.jsonl")
 
-def model_cost_latency(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
-    """Total each model's tokens and cost, and give the mean, spread and 95th percentile of its latency."""
-    writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    measured = usage.with_usage(results.matched_results(writes, cases, registry))
-    return usage.cost_and_latency(materialize(measured.select("model", *usage.USAGE_COLUMNS)), registry)
+    written = spark.read.schema(SCORES_SCHEMA).json(f"{run_dir}/scores.jsonl")
+    return written.select(*SCORE_KEY, "correct_count", "total_count", "accuracy")
 
 
-def latency_quantiles_approx(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
-    """Estimate median and 95th-percentile latency per model and category, without sorting the steps."""
-    matched = results.matched_results(*scoring_inputs(spark, data_dir, result_dir))
-    return usage.latency_sketch(usage.with_usage(matched))
+def merge_stored_scores(
+    spark: SparkSession,
+    data_dir: str,
+    score_dir: str | None = None,
+    frozen_at: str = "2025-03-08T00:00:00",
+    refreshed: Sequence[str] = ("live",),
+) -> DataFrame:
+    """Score everything as it stood at `frozen_at` (UTC), then bring only the `refreshed` categories up to date.
+
+    Both runs share the score store in `score_dir`. Returns its merged scores, each with the `run` that wrote it.
+    """
+    score_dir = score_dir or scratch_folder(spark)
+    evaluate_results(spark, data_dir, score_dir, written_before=frozen_at)
+    evaluate_results(spark, data_dir, score_dir, categories=refreshed)
+
+    runs = finished_versions(spark, score_dir, "scores.jsonl")
+    scores = spark.read.schema(SCORES_SCHEMA).json(f"{runs[max(runs)]}/scores.jsonl")
+    return scores.select(*SCORE_KEY, "run", "correct_count", "total_count", "accuracy")
+
+
+def show_failures(spark: SparkSession, score_dir: str) -> DataFrame:
+    """Read the failing entries behind a score store's current scores, with raw reply and accepted answers."""
+    runs = finished_versions(spark, score_dir, "scores.jsonl")
+    if not runs:
+        raise FileNotFoundError(f"no evaluation has finished in {score_dir}")
+    scores = spark.read.schema(SCORES_SCHEMA).json(f"{runs[max(runs)]}/scores.jsonl")
+    failures = spark.read.schema(FAILURES_SCHEMA).json([f"{folder}/failures.jsonl" for folder in runs.values()])
+    return failures.join(scores, [*SCORE_KEY, "run"], "left_semi")
+
+
+def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why each model fails: per category and error type, the failures, their share, and a first example."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    return (
+        judge_results(writes, list_entries(cases), registry)
+        .groupBy(*SCORE_KEY, "error_type")
+        .agg(F.count("*").alias("failures"), F.min("entry_id").alias("first_entry"))
+        .withColumn("share", F.col("failures") / F.sum("failures").over(Window.partitionBy(*SCORE_KEY)))
+        .where(F.col("error_type").isNotNull())
+        .select(*SCORE_KEY, "error_type", "failures", "share", "first_entry")
+    )
+
+
+def _measured_values(name: str) -> Column:
+    """The non-zero numbers of a measurement, which is one JSON number or an array of numbers per turn."""
+    steps = F.flatten(F.transform(parse_strictly(name, LIST), lambda turn: F.try_variant_get(turn, "$", LIST)))
+    # Only numbers survive the cast from JSON text: strings still carry their quotes.
+    per_step = F.transform(steps, lambda step: F.to_json(step).try_cast("double"))
+    is_number = F.col(name).rlike(rf"\A\s*{NUMBER_PATTERN}\s*\z")
+    numbers = F.when(is_number, F.array(F.col(name).cast("double"))).otherwise(per_step)
+    return F.filter(numbers, lambda number: number != 0)
+
+
+def _usage_columns() -> list[Column]:
+    """A result's `latencies`, and its `input_tokens` and `output_tokens` (null if it reports none)."""
+
+    def total(name: str) -> Column:
+        nothing = F.lit(None).cast("double")
+        return F.aggregate(_measured_values(name), nothing, lambda so_far, count: F.coalesce(so_far + count, count))
+
+    return [
+        _measured_values("latency").alias("latencies"),
+        total("input_token_count").alias("input_tokens"),
+        total("output_token_count").alias("output_tokens"),
+    ]
+
+
+def _cost_and_latency(usage: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per model: token totals, cost in dollars, and the mean, spread and exact 95th percentile of latency."""
+    steps = usage.select("*", F.posexplode_outer("latencies").alias("step", "value"))
+    once_per_result = F.coalesce("step", F.lit(0)) == 0
+    totals = steps.groupBy("model").agg(
+        F.sum(F.when(once_per_result, F.col("input_tokens"))).alias("input_tokens"),
+        F.sum(F.when(once_per_result, F.col("output_tokens"))).alias("output_tokens"),
+        F.sum("value").alias("seconds"),
+        F.avg("value").alias("latency_mean"),
+        F.stddev_samp("value").alias("latency_std"),
+    )
+    latency_counts = steps.where(F.col("value").isNotNull()).groupBy("model", "value").count()
+    slowest = exact_quantiles(latency_counts, ["model"], {"latency_p95": 0.95})
+
+    is_priced = F.col("input_price").isNotNull() & F.col("output_price").isNotNull()
+    by_token = (F.col("input_tokens") * F.col("input_price") + F.col("output_tokens") * F.col("output_price")) / 1e6
+    by_time = F.col("seconds") / 3600 * NODE_DOLLARS_PER_HOUR / CONCURRENT_REQUESTS
+    return (
+        totals.join(registry, "model")
+        .join(slowest, "model", "left")
+        .withColumn("cost", F.when(is_priced, by_token).otherwise(by_time))
+        .select("model", "input_tokens", "output_tokens", *USAGE_HEADINGS)
+    )
+
+
+def model_cost_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each model's tokens and cost, and give the mean, spread and 95th percentile of its latency.
+
+    A model with both prices pays by the token; any other pays for the time of a GPU node.
+    """
+    ensure_checkpoint_dir(spark)
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    usage = match_results(writes, list_entries(cases), registry).select("model", *_usage_columns()).checkpoint()
+    return _cost_and_latency(usage, registry)
+
+
+def latency_quantiles_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+    """Estimate median and 95th-percentile latency per model and category, from sketches instead of a sort."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    return (
+        match_results(writes, list_entries(cases), registry)
+        .select(*SCORE_KEY, F.explode(_measured_values("latency")).alias("seconds"))
+        .groupBy(*SCORE_KEY)
+        .agg(
+            F.count("*").alias("steps"),
+            F.avg("seconds").alias("mean"),
+            F.percentile_approx("seconds", [0.5, 0.95], round(1 / rank_error)).alias("quantiles"),
+        )
+        .select(*SCORE_KEY, "steps", "mean", F.get("quantiles", 0).alias("p50"), F.get("quantiles", 1).alias("p95"))
+    )
+
+
+def _leaf_shares(node: str) -> dict[str, float]:
+    """How much each category counts towards a node of the score tree, were all of equal size."""
+    if node not in SCORE_TREE:
+        return {node: 1.0}
+    whole = sum(SCORE_TREE[node].values())
+    return {
+        leaf: share * weight / whole
+        for child, weight in SCORE_TREE[node].items()
+        for leaf, share in _leaf_shares(child).items()
+    }
+
+
+def _roll_up(verdicts: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per scored model and node of the score tree, with its `accuracy` and `total_count`.
+
+    Every node is a weighted sum of categories, so the roll-up is one aggregation however deep the tree is.
+    A category that was not run scores 0 on all of its entries, and leaves its nodes not `complete`. `display`
+    is the accuracy to show, which is null where a missing category would make it misleading.
+    """
+    leaves = [*_leaf_shares("overall"), "live_relevance"]
+    shares = [
+        {"node": node, "category": leaf, "share": share}
+        for node in (*leaves, *SCORE_TREE)
+        for leaf, share in _leaf_shares(node).items()
+    ]
+    shares = verdicts.sparkSession.createDataFrame(pa.Table.from_pylist(shares))
+
+    listed = F.when(F.col("category").isin(leaves), F.struct("category", F.struct("accuracy", "total_count")))
+    score = F.try_element_at("scores", "category")
+    leaf_scores = (
+        _accuracies(verdicts, *SCORE_KEY)
+        .groupBy("model")
+        .agg(F.map_from_entries(F.collect_list(listed)).alias("scores"))
+        .withColumn("category", F.explode(F.lit(leaves)))
+        .join(entries.groupBy("category").agg(F.count("*").alias("entries")), "category", "left")
+        .select(
+            *SCORE_KEY,
+            score.isNotNull().alias("was_run"),
+            F.coalesce(score["accuracy"], F.lit(0.0)).alias("accuracy"),
+            F.coalesce(score["total_count"], "entries", F.lit(0)).alias("total_count"),
+        )
+    )
+
+    is_live = F.col("category").isin(*SCORE_TREE["live"])
+    mean_live_size = F.avg(F.when(is_live, F.col("total_count"))).over(Window.partitionBy("model"))
+    size_factor = F.when(is_live & (F.col("node") != F.col("category")), F.col("relative_size")).otherwise(1)
+    return (
+        leaf_scores.withColumn("relative_size", F.coalesce(F.try_divide("total_count", mean_live_size), F.lit(0)))
+        .join(F.broadcast(shares), "category")
+        .groupBy("model", "node")
+        .agg(
+            F.sum(F.col("accuracy") * F.col("share") * size_factor).alias("accuracy"),
+            F.sum("total_count").alias("total_count"),
+            F.bool_and("was_run").alias("complete"),
+        )
+        .withColumn("display", F.when(F.col("complete") | F.col("node").isin(ALWAYS_SHOWN), F.col("accuracy")))
+    )
+
+
+def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll category accuracies up to the overall score; what was not run counts as 0 but shows as missing."""
+    writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+
+    entries = list_entries(cases)
+    return _roll_up(judge_results(writes, entries, registry), entries).drop("complete")
+
+
+def _cell(value: Column, heading: str, percent: bool = False) -> Column:
+    """A number as a board shows it: with two decimals, perhaps as a percentage, and N/A for null."""
+    text = F.format_string("%.2f%%", value * 100) if percent else F.format_string("%.2f", value)
+    return F.when(value.isNull(), "N/A").otherwise(text).alias(heading)
 
 
 def publish_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
 ) -> DataFrame:
     """Rank the models by overall accuracy, with cost and latency, and publish the board as `overall.csv`."""
-    writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    measured = usage.with_usage(verdicts.judge(writes, cases, registry))
-    judged = materialize(measured.select("model", "category", "config", "valid", *usage.USAGE_COLUMNS))
-    tallies = verdicts.tallies(judged)
-    standings = boards.overall_standings(
-        boards.nodes_by_model(_tree(tallies, cases), registry),
-        usage.cost_and_latency(judged, registry),
-        boards.format_sensitivity(tallies),
-    )
-    with publishing(spark, out_dir, "leaderboard") as folder:
-        write_csv(boards.overall_table(standings), f"{folder}/overall.csv")
-    sections = ("overall", "non_live", "live", "multi_turn", "agentic")
-    return standings.selectExpr(
-        "model", "rank", "display_name",
-        *(f"nodes['{node}'].accuracy AS {node}" for node in sections),
-        "nodes['all_irrelevance'].display AS irrelevance",
-        *boards.USAGE_HEADINGS,
-        "max_delta AS format_max_delta", "org", "license",
+    ensure_checkpoint_dir(spark)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
+
+    entries = list_entries(cases)
+    verdicts = (
+        judge_results(writes, entries, registry).select(*SCORE_KEY, "config", "valid", *_usage_columns()).checkpoint()
+    )
+    models = (
+        _roll_up(verdicts, entries)
+        .groupBy("model")
+        .agg(F.map_from_entries(F.collect_list(F.struct("node", "display"))).alias("shown"))
+        .join(registry, "model")
+        .join(_cost_and_latency(verdicts, registry), "model")
+        .join(_format_sensitivity(verdicts).drop("configs"), "model", "left")
+    )
+    shown = F.col("shown")
+    standings = with_ranks(models, dtype="int", rank=[F.round(shown["overall"], 9).desc(), "model"])
+
+    board = standings.orderBy("rank").select(
+        F.col("rank").alias("Rank"),
+        _cell(shown["overall"], "Overall Acc", percent=True),
+        F.col("display_name").alias("Model"),
+        F.col("url").alias("Model Link"),
+        *(_cell(F.col(name), heading) for name, heading in USAGE_HEADINGS.items()),
+        *(_cell(shown[node], heading, percent=True) for node, heading in OVERALL_BOARD.items()),
+        *(_cell(F.col(name), heading) for name, heading in FORMAT_HEADINGS.items()),
+        F.col("org").alias("Organization"),
+        F.col("license").alias("License"),
+    )
+    board.write.csv(f"{new_version(spark, out_dir)}/overall.csv", **CSV_OPTIONS)
+    return standings.select(
+        "model",
+        "rank",
+        "display_name",
+        *(shown[node].alias(node) for node in ALWAYS_SHOWN),
+        shown["all_irrelevance"].alias("irrelevance"),
+        *USAGE_HEADINGS,
+        F.col("max_delta").alias("format_max_delta"),
+        "org",
+        "license",
     )
 
 
 def section_boards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
 ) -> DataFrame:
-    """Publish the non-live, live, multi-turn and agentic boards, one CSV each, and return their values."""
-    writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    tree = _tree(verdicts.tallies(verdicts.judge(writes, cases, registry)), cases)
-    standings = boards.section_standings(boards.nodes_by_model(tree, registry))
-    with publishing(spark, out_dir, "section-boards") as folder:
-        for board in boards.SECTION_BOARDS:
-            write_csv(boards.section_table(standings, board), f"{folder}/{board}.csv")
-    values = standings.selectExpr("*", "explode(items) AS (item, value)")
-    return values.select("board", "model", "item", "rank", "display_name", "value")
+    """Publish the non-live, live, multi-turn and agentic boards, one CSV each, and return their values.
+
+    A board's `summary` repeats its own accuracy, but only for models that ran all of its categories.
+    """
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
+
+    entries = list_entries(cases)
+    nodes = F.map_from_entries(F.collect_list(F.struct("node", "display")).over(Window.partitionBy("model")))
+    summary = F.create_map(F.lit("summary"), F.when(F.col("complete"), F.col("accuracy")))
+    rows = (
+        _roll_up(judge_results(writes, entries, registry), entries)
+        .withColumn("shown", F.map_concat(nodes, summary))
+        .where(F.col("node").isin(*SECTION_BOARDS))
+        .join(registry, "model")
+        .select(F.col("node").alias("board"), "model", "display_name", "accuracy", "shown")
+    )
+    standings = with_ranks(rows, ["board"], "int", rank=[F.round("accuracy", 9).desc(), "model"])
+
+    run_dir = new_version(spark, out_dir)
+    for board, headings in SECTION_BOARDS.items():
+        standings.where(F.col("board") == board).orderBy("rank").select(
+            F.col("rank").alias("Rank"),
+            F.col("display_name").alias("Model"),
+            *(_cell(F.col("shown")[item], heading, percent=True) for item, heading in headings.items()),
+        ).write.csv(f"{run_dir}/{board}.csv", **CSV_OPTIONS)
+
+    items = F.coalesce(*(F.when(F.col("board") == board, F.lit(list(own))) for board, own in SECTION_BOARDS.items()))
+    return standings.withColumn("item", F.explode(items)).select(
+        "board", "model", "item", "rank", "display_name", F.try_element_at("shown", "item").alias("value")
+    )
 
 
 def format_sensitivity_board(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
 ) -> DataFrame:
-    """Measure how much each model's accuracy depends on the prompt format; publish `format_sensitivity.csv`."""
-    writes, cases, registry = scoring_inputs(spark, data_dir, result_dir)
-    picked = cases.where("format_pos IS NOT NULL")
-    tallies = verdicts.tallies(verdicts.judge(writes, picked, registry, F.isnotnull("config")))
-    scored = registry.join(results.scored_models(writes, cases), "model")
-    standings = boards.format_standings(boards.format_sensitivity(tallies), scored)
-    with publishing(spark, out_dir, "format-board") as folder:
-        write_csv(boards.format_table(standings), f"{folder}/format_sensitivity.csv")
-    return standings.selectExpr("model", "inline(configs)", "variance", "std", "max_delta", "rank")
+    """Measure how much each model's accuracy depends on the prompt format; publish `format_sensitivity.csv`.
+
+    The least steady model comes first, and scored models without format results come last.
+    """
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
+
+    format_entries = list_entries(cases.where(F.col("format_pos").isNotNull())).where(F.col("config").isNotNull())
+    sensitivity = _format_sensitivity(judge_results(writes, format_entries, registry))
+    scored_models = (
+        writes.select("model", "entry_id")
+        .distinct()
+        .join(list_entries(cases).where(~F.col("category").contains("prereq")), "entry_id", "left_semi")
+        .select("model")
+        .distinct()
+        .join(registry.select("model", "display_name"), "model")
+    )
+    standings = with_ranks(
+        scored_models.join(sensitivity, "model", "left"), dtype="int", rank=[F.round("max_delta", 9).desc(), "model"]
+    )
+
+    by_config = F.map_from_arrays("configs.config", "configs.accuracy")
+    board = standings.orderBy("rank").select(
+        F.col("rank").alias("Rank"),
+        F.col("display_name").alias("Model"),
+        *(_cell(F.col(name), heading) for name, heading in FORMAT_HEADINGS.items()),
+        *(_cell(by_config[config], config, percent=True) for config in FORMAT_CONFIGS),
+    )
+    board.write.csv(f"{new_version(spark, out_dir)}/format_sensitivity.csv", **CSV_OPTIONS)
+    return standings.select("model", F.inline("configs"), "variance", "std", "max_delta", "rank")
 
 
 def show_board(
     spark: SparkSession, out_dir: str, board: str = "overall", columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a published board back in rank order, with all of its columns or those with the given headings."""
-    rows = spark.read.csv(f"{published(spark, out_dir)}/{board}.csv", header=True, escape='"', multiLine=True)
+    versions = finished_versions(spark, out_dir, f"{board}.csv")
+    if not versions:
+        raise FileNotFoundError(f"no {board} board has been published in {out_dir}")
+    rows = spark.read.csv(f"{versions[max(versions)]}/{board}.csv", multiLine=True, **CSV_OPTIONS)
     if unknown := [heading for heading in columns or () if heading not in rows.columns]:
         raise ValueError(f"the board has no column {', '.join(unknown)}")
-    return rows.orderBy(rows["Rank"].cast("int")).select(*(f"`{name}`" for name in columns or rows.columns))
+    return rows.orderBy(F.col("Rank").cast("int")).select(*(f"`{name}`" for name in columns or rows.columns))

@@ -1,33 +1,184 @@
-"""Jobs over the log of what models did with their memory stores."""
+"""Jobs that replay what models did with their memory stores, and answer the searches that they made.
 
-from pyspark.sql import DataFrame, SparkSession
+Whether an operation succeeds depends on all earlier ones in its store, so Spark sorts each store's log and a
+task streams through it, holding only the store's few entries. A store with more operations than a task should
+read is cut at every `clear`, after which nothing earlier matters; what is still too long runs in legs that
+hand on their state.
+"""
+
+from collections import namedtuple
+from collections.abc import Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from callgauge.operators.ranking import (
+    DEFAULT_TASK_ROWS,
+    TASK_ROWS_SETTING,
+    groups_fit_a_task,
+    with_ranks,
+    with_running_total,
+)
+from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
+from callgauge.sources.schemas import MEMORY_OPS
+
+STORE = ["model", "scenario", "backend", "tier"]
+CHANGES = ["add", "replace", "remove", "clear"]
+
+# How many entries a tier holds and how long each may be; and what a key must look like.
+CORE_LIMITS = (7, 300)
+ARCHIVE_LIMITS = (50, 2000)
+KEY_PATTERN = r"\A[a-z]++(?:_[a-z0-9]++)*+\z"
+
+# The BM25+ parameters of the key search.
+K1 = 1.5
+B = 0.75
+DELTA = 1.0
+
+# A store's contents, with the time (in microseconds) and id of the last operation that it has seen.
+_STATE = """time bigint, op_id bigint, next_slot int,
+    entries array<struct<entry: string, text: string, op_id: bigint, embedding: array<float>>>"""
+SNAPSHOT_SCHEMA = f"model string, scenario string, backend string, tier string, {_STATE}"
+_SNAPSHOT_FILE = f"model string, scenario string, backend string, tiers array<struct<tier string, {_STATE}>>"
+_REPLAYED = f"""{SNAPSHOT_SCHEMA}, epoch bigint, op string, text string, embedding array<float>,
+    outcome string, new_slot int, size_after int"""
+
+_BATCH_ROWS = 2000
+
+
+def _refusal(step, entry: str | None, entries: dict) -> str | None:
+    """The first reason for which a store refuses a change, if any. The backends check in different orders."""
+    capacity, longest = CORE_LIMITS if step.tier == "core" else ARCHIVE_LIMITS
+    full, too_long = len(entries) >= capacity, len(step.text) > longest
+    if step.op == "add" and step.backend == "kv":
+        checks = {"full": full, "too_long": too_long, "bad_key": not step.key_fits, "duplicate_key": entry in entries}
+    elif step.op == "add":
+        checks = {"too_long": too_long, "full": full}
+    elif step.op == "replace":
+        checks = {"not_found": entry not in entries, "too_long": too_long}
+    else:
+        checks = {"not_found": step.op == "remove" and entry not in entries}
+    return next(filter(checks.get, checks), None)
+
+
+def _replay_store(steps: Iterator) -> Iterator[dict]:
+    """One store's steps in order: the outcome of each change, what each search saw, and a final snapshot."""
+    entries, next_slot = {}, 0
+    for (time, op_id), copies in groupby(steps, lambda step: (step.time, step.op_id)):
+        step = next(copies)
+        row = {"op": step.op, "time": time, "op_id": op_id}
+        if step.op == "snapshot":
+            entries, next_slot = {held["entry"]: tuple(held.values()) for held in step.entries}, step.next_slot
+        elif step.op == "search":
+            yield row | {"entries": list(entries.values()), "text": step.text, "embedding": step.embedding}
+        else:
+            takes_slot = step.op == "add" and step.backend == "vector"
+            entry = str(next_slot) if takes_slot else step.entry
+            refusal = _refusal(step, entry, entries)
+            if step.op == "clear":
+                entries, next_slot = {}, 0
+            elif step.op == "remove":
+                entries.pop(entry, None)
+            elif not refusal:
+                entries[entry] = (entry, step.text, op_id, step.embedding)
+                if takes_slot:
+                    row["new_slot"], next_slot = next_slot, next_slot + 1
+            yield row | {"outcome": refusal or "ok", "size_after": len(entries)}
+    yield {"op": "snapshot", "time": time, "op_id": op_id, "next_slot": next_slot, "entries": list(entries.values())}
+
+
+def _replay_in_order(steps: DataFrame) -> DataFrame:
+    """Replay each store and `epoch`. Unlike with `applyInPandas`, no store's log is ever held in memory."""
+    key, names, schema = [*STORE, "epoch"], steps.columns, StructType.fromDDL(_REPLAYED)
+    arrow_schema = to_arrow_schema(schema)
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_step = namedtuple("Step", names)
+        rows = (step for batch in batches for step in map(as_step, *batch.to_pydict().values()))
+        stores = groupby(rows, lambda step: {name: getattr(step, name) for name in key})
+        results = (store | result for store, own_steps in stores for result in _replay_store(own_steps))
+        while chunk := list(islice(results, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    return steps.repartition(*key).sortWithinPartitions(*key, "time", "op_id").mapInArrow(replay, schema)
+
+
+def _replay_in_legs(steps: DataFrame) -> DataFrame:
+    """`_replay_in_order` for logs in which some stores have more steps than a task should read."""
+    spark, order, is_snapshot = steps.sparkSession, ["time", "op_id"], F.col("op") == "snapshot"
+    leg_steps = int(spark.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
+    folder = scratch_folder(spark)
+
+    clears = (F.col("op") == "clear").cast("int")
+    in_epochs = with_running_total(steps.dropDuplicates([*STORE, *order]), clears, order, STORE)
+    numbered = with_ranks(in_epochs.withColumn("epoch", F.col("so_far")), [*STORE, "epoch"], step_no=order)
+    in_legs = numbered.select(*steps.columns, F.floor((F.col("step_no") - 1) / leg_steps).alias("leg"))
+    in_legs.write.partitionBy("leg").parquet(f"{folder}/steps")
+    in_legs = spark.read.schema(in_legs.schema).parquet(f"{folder}/steps")
 
-from callgauge.operators.memory import replay, search
-from callgauge.session import materialize, output_folder, small_table
-from callgauge.sources.folders import Versions
-from callgauge.sources.readers import load, read_records
-from callgauge.sources.writers import write_jsonl
+    handed_on = steps.limit(0)
+    for leg in range(in_legs.agg(F.max("leg")).first()[0] + 1):
+        own_steps = in_legs.where(F.col("leg") == leg).unionByName(handed_on, allowMissingColumns=True)
+        _replay_in_order(own_steps).write.parquet(f"{folder}/replayed/{leg}")
+        continuing = in_legs.where(F.col("leg") == leg + 1).select(*STORE, "epoch").distinct()
+        closing = spark.read.schema(_REPLAYED).parquet(f"{folder}/replayed/{leg}").where(is_snapshot)
+        handed_on = closing.join(continuing, continuing.columns, "left_semi")
 
-_OWNER = ("model", "scenario", "backend")
+    replayed = spark.read.schema(_REPLAYED).parquet(f"{folder}/replayed/*")
+    age = F.row_number().over(Window.partitionBy(*STORE).orderBy(F.desc("time"), F.desc("op_id")))
+    last_snapshots = replayed.where(is_snapshot).withColumn("age", age).where(F.col("age") == 1).drop("age")
+    return replayed.where(~is_snapshot).unionByName(last_snapshots)
 
 
-def _by_owner(snapshot: DataFrame) -> DataFrame:
-    tier = F.struct(*(column for column in snapshot.columns if column not in _OWNER))
-    return snapshot.groupBy(*_OWNER).agg(F.sort_array(F.collect_list(tier)).alias("tiers"))
+def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+    """Apply operations by time and id, to empty stores or to those of an earlier `snapshot`.
 
+    A change gives a row with its `outcome`, `new_slot` and `size_after`. A search gives a row with the
+    `entries` held at that moment, oldest first. Each store ends with a row whose `op` is snapshot.
+    Operations that the given snapshot has passed are skipped.
+    """
+    entry = F.when(F.col("backend") == "kv", F.col("mem_key")).otherwise(F.col("slot").cast("string"))
+    steps = (
+        ops.where(F.col("backend").isin("kv", "vector") & F.col("op").isin(*CHANGES, "search"))
+        .fillna("", ["mem_key", "text"])
+        .withColumns({"time": F.unix_micros("ts"), "entry": entry, "key_fits": F.col("mem_key").rlike(KEY_PATTERN)})
+        .select(*STORE, "time", "op_id", "op", "entry", "key_fits", "text", "embedding")
+    )
+    if snapshot is not None:
+        place = F.struct("time", "op_id")
+        steps = (
+            steps.join(snapshot.select(*STORE, place.alias("reached")), STORE, "left")
+            .where(F.col("reached").isNull() | (place > F.col("reached")))
+            .drop("reached")
+            .unionByName(snapshot.withColumn("op", F.lit("snapshot")), allowMissingColumns=True)
+        )
+    steps = steps.withColumn("epoch", F.lit(0).cast("bigint"))
+    return _replay_in_order(steps) if groups_fit_a_task(steps, STORE) else _replay_in_legs(steps)
+
+
+def _replay_backend(spark: SparkSession, ops: DataFrame, backend: str, snapshot_dir: str | None) -> DataFrame:
+    """Replay a backend's changes from its saved snapshot, if any, and save the new one with both tiers in a line."""
+    ensure_checkpoint_dir(spark)
+    root, snapshot = f"{snapshot_dir or scratch_folder(spark)}/{backend}", None
+    if versions := finished_versions(spark, root, "snapshot.jsonl"):
+        saved = spark.read.schema(_SNAPSHOT_FILE).json(f"{versions[max(versions)]}/snapshot.jsonl", mode="FAILFAST")
+        snapshot = saved.select("model", "scenario", "backend", F.inline("tiers"))
 
-def _replay_backend(spark: SparkSession, data_dir: str, snapshot_dir: str | None, backend: str) -> DataFrame:
-    """Continue from the saved snapshot, if any, and save the new one with both tiers in a line."""
-    versions, snapshot = Versions(spark, f"{output_folder(spark, snapshot_dir, 'memory')}/{backend}"), None
-    if saved := versions.latest():
-        schema = _by_owner(small_table(spark, [], replay.SNAPSHOT_SCHEMA)).schema
-        snapshot = read_records(spark, f"{saved}/snapshot.jsonl", schema).select(*_OWNER, F.inline("tiers"))
-    ops = replay.changes(load(spark, data_dir, "memory_ops").where(F.col("backend") == backend))
-    replayed = materialize(replay.replay(ops, snapshot))
-    with versions.commit() as folder:
-        write_jsonl(_by_owner(replay.snapshots(replayed)), f"{folder}/snapshot.jsonl")
-    return replay.outcomes(replayed)
+    changes = ops.where((F.col("backend") == backend) & F.col("op").isin(CHANGES))
+    replayed = replay_operations(changes, snapshot).checkpoint()
+
+    tier = F.struct("tier", "time", "op_id", "next_slot", "entries")
+    stores = (
+        replayed.where(F.col("op") == "snapshot")
+        .groupBy("model", "scenario", "backend")
+        .agg(F.sort_array(F.collect_list(tier)).alias("tiers"))
+    )
+    stores.write.json(f"{new_version(spark, root)}/snapshot.jsonl")
+    return replayed.where(F.col("op") != "snapshot")
 
 
 def replay_kv_memory(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
@@ -36,7 +187,8 @@ def replay_kv_memory(spark: SparkSession, data_dir: str, snapshot_dir: str | Non
     The stores' final contents are saved in `snapshot_dir`. If it already holds a snapshot, only the
     operations after it are replayed.
     """
-    return _replay_backend(spark, data_dir, snapshot_dir, "kv").drop("new_slot")
+    ops = spark.read.schema(MEMORY_OPS).parquet(f"{data_dir}/memory_ops.parquet")
+    return _replay_backend(spark, ops, "kv", snapshot_dir).select("op_id", "outcome", "size_after")
 
 
 def replay_vector_memory(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
@@ -44,14 +196,82 @@ def replay_vector_memory(spark: SparkSession, data_dir: str, snapshot_dir: str |
 
     Snapshots are saved and continued from as in `replay_kv_memory`, and include the next free slot.
     """
-    return _replay_backend(spark, data_dir, snapshot_dir, "vector")
+    ops = spark.read.schema(MEMORY_OPS).parquet(f"{data_dir}/memory_ops.parquet")
+    return _replay_backend(spark, ops, "vector", snapshot_dir).select("op_id", "outcome", "new_slot", "size_after")
+
+
+def _best_entries(searches: DataFrame, scores: Column, count: int) -> DataFrame:
+    """The `count` best entries of each search, the older first on ties.
+
+    `scores` has one item per entry, where null skips that entry. A store holds at most 50 entries, so they
+    are sorted within the search's own row.
+    """
+
+    def candidate(score: Column, age: Column) -> Column:
+        return F.struct((0.0 - F.round(score, 9)).alias("order"), age.alias("age"), score.alias("score"))
+
+    scored = F.filter(F.transform(scores, candidate), lambda found: found["score"].isNotNull())
+    return (
+        searches.select("*", F.posexplode(F.slice(F.sort_array(scored), 1, count)).alias("place", "found"))
+        .withColumns({"rank": F.col("place") + 1, "held": F.get("entries", "found.age")})
+        .select("op_id", "rank", "held.entry", "held.text", "found.score")
+    )
 
 
 def memory_key_search(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Answer each logged key search with the best keys that its store held at that moment."""
-    return search.search_keys(load(spark, data_dir, "memory_ops"), count)
+    """Answer each logged key search with the best keys that its store held at that moment, by BM25+."""
+    ops = spark.read.schema(MEMORY_OPS).parquet(f"{data_dir}/memory_ops.parquet")
+    keys, key_count = F.col("keys"), F.array_size("keys")
+
+    def tokens(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(r"[^\s_]+"), 0)
+
+    def weighted_term(token: Column) -> Column:
+        holders = F.array_size(F.filter(keys, lambda key: F.array_contains(key, token)))
+        return F.struct(
+            token.alias("token"),
+            F.coalesce(F.ln(F.try_divide(key_count + 1, holders)), F.lit(0.0)).alias("idf"),
+            F.try_divide(F.array_size(F.flatten(keys)), key_count).alias("mean_length"),
+        )
+
+    def add_term(scores: Column, term: Column) -> Column:
+        def add_to_key(score: Column, key: Column) -> Column:
+            frequency = F.array_size(F.filter(key, lambda token: token == term["token"]))
+            damping = K1 * (1 - B + B * F.array_size(key) / term["mean_length"])
+            return score + term["idf"] * (DELTA + (K1 + 1) * frequency / (frequency + damping))
+
+        return F.zip_with(scores, keys, add_to_key)
+
+    searches = (
+        replay_operations(ops.where(F.col("backend") == "kv"))
+        .where(F.col("op") == "search")
+        .withColumn("keys", F.transform("entries.entry", tokens))
+    )
+    terms = F.transform(tokens(F.col("text")), weighted_term)
+    scores = F.aggregate(terms, F.array_repeat(F.lit(0.0), key_count), add_term)
+    return _best_entries(searches, scores, count).select("op_id", "rank", F.col("entry").alias("mem_key"), "score")
 
 
 def memory_vector_search(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Answer each logged similarity search with the nearest entries that its store held at that moment."""
-    return search.search_vectors(load(spark, data_dir, "memory_ops"), count)
+    """Answer each logged similarity search with the best entries that its store held then, by inner product.
+
+    Embeddings that are empty, not finite or of different lengths cannot be compared.
+    """
+    ops = spark.read.schema(MEMORY_OPS).parquet(f"{data_dir}/memory_ops.parquet")
+
+    def inner_product(stored: Column) -> Column:
+        # A missing item makes the product null, and so does one that is not finite: NaN sorts above infinity.
+        products = F.zip_with(stored, "embedding", lambda ours, theirs: ours.cast("double") * theirs)
+        return F.aggregate(
+            products,
+            F.lit(0.0),
+            lambda total, product: total + product,
+            lambda total: F.when(F.abs(total) < float("inf"), total),
+        )
+
+    searches = replay_operations(ops.where(F.col("backend") == "vector")).where(
+        (F.col("op") == "search") & (F.array_size("embedding") > 0)
+    )
+    return _best_entries(searches, F.transform("entries.embedding", inner_product), count).select(
+        "op_id", "rank", F.col("entry").cast("int").alias("slot"), "text", "score"
+    )

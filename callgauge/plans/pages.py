@@ -1,22 +1,158 @@
-"""Jobs over the web pages that searching agents fetched."""
+"""Jobs that turn the web pages which searching agents fetched into the text that those agents read."""
 
+import re
+from html import unescape
+from html.parser import HTMLParser
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callgauge.sources.folders import new_version
+from callgauge.sources.schemas import PAGES
+
+WEB_ADDRESS = "^https?://"
 
-from callgauge.operators.pages import is_web_address, markdown, plain_text
-from callgauge.sources.readers import load, load_spread
-from callgauge.sources.writers import publishing, write_jsonl
+# What lies between text nodes: comments, whole scripts and styles, tags, and declarations.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_MARKUP = "|".join(
+    (
+        r"<!--.*?(?:-->|\z)",
+        rf"<(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\z)",
+        rf"</?[a-z]{_ATTRIBUTES}(?:>|\z)",
+        r"<[!?/][^>]*+>",
+    )
+)
+
+# The HTML elements that matter to Markdown.
+_HIDDEN = {"script", "style", "title", "template", "noscript"}
+_BLOCKS = {"p", "div", "article", "section", "header", "footer", "nav", "main", "aside", "blockquote", "table", "tr"}
+_HEADINGS = {f"h{level}": "#" * level for level in range(1, 7)}
+_LISTS = {"ul", "ol"}
+_BREAKS_LINE = {*_BLOCKS, *_HEADINGS, *_LISTS, "li", "pre", "hr"}
+_EMPHASIS = {"b": "**", "strong": "**", "i": "*", "em": "*", "code": "`"}
 
 
 def page_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce pages to plain text. Pages without an HTTP address are reported as `invalid_addresses`."""
-    with publishing(spark, out_dir, "page-text") as folder:
-        invalid = load(spark, data_dir, "pages").where(~is_web_address("url"))
-        write_jsonl(invalid.select("page_id", "url"), f"{folder}/invalid_addresses.jsonl")
-    pages = load_spread(spark, data_dir, "pages").where(is_web_address("url"))
-    return pages.select("page_id", "url", plain_text("html").alias("text"))
+    """Reduce pages to their text nodes, one per line, without scripts, styles and comments.
+
+    Pages without an HTTP address are reported as `invalid_addresses`.
+    """
+    pages = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet")
+
+    is_fetched = F.col("url").rlike(WEB_ADDRESS)
+    invalid = pages.where(F.col("url").isNull() | ~is_fetched).select("page_id", "url")
+    invalid.write.json(f"{new_version(spark, out_dir)}/invalid_addresses.jsonl")
+
+    # Spark cuts out the markup. Python only decodes character references, for which Spark has no table.
+    @F.pandas_udf("string")
+    def decode_and_join(node_lists: pd.Series) -> pd.Series:
+        return node_lists.map(
+            lambda nodes: "\n".join(filter(None, (unescape(node).strip() for node in nodes))), na_action="ignore"
+        )
+
+    nodes = F.array_remove(F.split("html", f"(?is){_MARKUP}"), "")
+    return pages.where(is_fetched).select("page_id", "url", decode_and_join(nodes).alias("text"))
+
+
+class _MarkdownWriter(HTMLParser):
+    """Collects the Markdown blocks of one page while the standard library's forgiving parser reads it."""
+
+    def __init__(self):
+        super().__init__()
+        self.blocks, self.line, self.prefix = [], "", ""
+        self.spans, self.counters = [], []
+        self.hidden = self.verbatim = False
+
+    def close_span(self):
+        _, start, before, after = self.spans.pop()
+        lead, text, trail = re.fullmatch(r"(?s)(\s*)((?:.*\S)?)(\s*)", self.line[start:]).groups()
+        self.line = self.line[:start] + lead + (before + text + after if text else "") + trail
+
+    def end_block(self):
+        """Finish the current paragraph, heading or item, closing any emphasis or link left open in it."""
+        while self.spans:
+            self.close_span()
+        if self.line.strip():
+            text = "```\n" + self.line.strip("\n") + "\n```" if self.verbatim else self.prefix + self.line.strip()
+            self.blocks.append(text + ("\n" if self.counters else "\n\n"))
+            self.prefix = ""
+        self.line = ""
+
+    def handle_starttag(self, tag, attrs):
+        attributes = {name: value or "" for name, value in attrs}
+        if tag in _BREAKS_LINE:
+            self.end_block()
+        if tag in _HIDDEN:
+            self.hidden = True
+        elif tag == "pre":
+            self.verbatim = True
+        elif tag in _HEADINGS:
+            self.prefix = _HEADINGS[tag] + " "
+        elif tag in _LISTS:
+            self.counters.append(0 if tag == "ol" else None)
+        elif tag == "li":
+            self.prefix = "    " * (len(self.counters) - 1) + self.next_bullet()
+        elif tag == "br":
+            self.line += "  \n"
+        elif tag == "hr":
+            self.blocks.append("---\n\n")
+        elif tag in ("td", "th") and self.line.strip():
+            self.line += " | "
+        elif tag == "img" and attributes.get("src"):
+            self.line += f"![{attributes.get('alt', '')}]({attributes['src']})"
+        elif tag == "a" and attributes.get("href"):
+            self.spans.append((tag, len(self.line), "[", f"]({attributes['href'].replace(' ', '%20')})"))
+        elif tag in _EMPHASIS and not self.verbatim:
+            self.spans.append((tag, len(self.line), _EMPHASIS[tag], _EMPHASIS[tag]))
+
+    def next_bullet(self) -> str:
+        if not self.counters or self.counters[-1] is None:
+            return "- "
+        self.counters[-1] += 1
+        return f"{self.counters[-1]}. "
+
+    def handle_endtag(self, tag):
+        while any(span[0] == tag for span in self.spans):
+            self.close_span()
+        if tag in _BREAKS_LINE:
+            self.end_block()
+            self.prefix = ""
+        if tag in _HIDDEN:
+            self.hidden = False
+        elif tag == "pre":
+            self.verbatim = False
+        elif tag in _LISTS and self.counters:
+            self.counters.pop()
+            if self.blocks and not self.counters:
+                self.blocks[-1] = self.blocks[-1].rstrip("\n") + "\n\n"
+
+    def handle_data(self, data):
+        if not self.hidden:
+            self.line += data if self.verbatim else re.sub(r"[ \t\r\n\f]+", " ", data)
+
+
+def to_markdown(html: str | None) -> str | None:
+    """The headings, paragraphs, lists, emphasis, code, images and links of a page."""
+    if html is None:
+        return None
+    writer = _MarkdownWriter()
+    # The parser rejects marked sections that it does not know, which browsers read as comments.
+    writer.feed(html.replace("<![", "<! ["))
+    writer.close()
+    writer.end_block()
+    return "".join(writer.blocks).rstrip("\n")
 
 
 def page_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert pages to Markdown, keeping headings, lists, emphasis and links."""
-    pages = load_spread(spark, data_dir, "pages").where(is_web_address("url"))
-    return pages.select("page_id", "url", markdown("html").alias("markdown"))
+    """Convert the pages that have an HTTP address to Markdown, keeping headings, lists, emphasis and links."""
+    pages = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet").where(F.col("url").rlike(WEB_ADDRESS))
+    # Parsing costs far more than a shuffle, so a table with fewer splits than there are cores is spread first.
+    if pages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        pages = pages.repartition(spark.sparkContext.defaultParallelism, "page_id")
+
+    @F.pandas_udf("string")
+    def convert(html: pd.Series) -> pd.Series:
+        return html.map(to_markdown)
+
+    return pages.select("page_id", "url", convert("html").alias("markdown"))

@@ -1,133 +1,664 @@
-"""Jobs over the log of pairwise votes: counts, ratings, and the boards built from them."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+"""Jobs that rate agents, and the models, tools and frameworks that they are made of, from pairwise votes.
+
+A vote becomes a *game* between the players `a` and `b`, with a's `score` of 1, 0.5 or 0. Players are rated
+within a `pool`, such as a category. There are two families of ratings. Elo follows the games in their order.
+Bradley-Terry ignores the order and fits strengths to the win counts of each pair of players, so its work
+depends on the number of players and not on the number of votes.
+"""
+
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callgauge.operators.ranking import ranked
-from callgauge.operators.ratings import activity, components, connectivity, elo, games
-from callgauge.operators.ratings.bradley_terry import as_rating, fit_strengths, head_to_head
-from callgauge.session import materialize
-from callgauge.sources.rating_file import read_ratings, write_ratings
-from callgauge.sources.readers import load
-from callgauge.sources.writers import published, publishing, write_csv, write_jsonl
-
-RATING_FILE = "ratings.txt"
+from callgauge.functions.json_values import NUMBER_PATTERN
+from callgauge.operators.ranking import (
+    DEFAULT_TASK_ROWS,
+    TASK_ROWS_SETTING,
+    groups_fit_a_task,
+    with_ranks,
+    with_running_total,
+)
+from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
+from callgauge.sources.schemas import BATTLES, JSON_TIMESTAMP
+
+# What each possible vote is worth to side A.
+VOTE_SCORES = {"A is better": 1.0, "B is better": 0.0, "Tie": 0.5, "Both are bad": 0.5}
+
+# The kinds of component that an agent is made of, and the list whose first item names each.
+COMPONENT_LISTS = {"model": "models", "tool": "tools", "framework": "frameworks"}
+
+# Players start at 1000; a lead of 400 means odds of 10 to 1; one game moves an Elo rating by at most 4.
+INITIAL_RATING = 1000.0
+SCALE = 400.0
+BASE = 10.0
+K_FACTOR = 4.0
+
+# A busy day moves a rating by no more than this many games could.
+DAILY_GAME_LIMIT = 100
+
+# How strongly the fits pull strengths towards 0.
 AGENT_PENALTY = 1 / 1.4
+JOINT_PENALTY = 1 / 2
 
+# The line that opens a category in the rating file.
+RATING_HEADER = "ELO Ratings for %s category:"
 
-def _category_wins(battles: DataFrame) -> DataFrame:
-    return games.win_table(games.category_games(battles), "category")
+_ELO_SETTLED = 1e-9
+_FIT_SETTLED = 1e-11
+_MAX_NEWTON_STEPS = 200
 
 
-def battle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the battles by outcome and by agent."""
-    return activity.outcome_and_agent_counts(load(spark, data_dir, "battles"))
+def _with_score(battles: DataFrame) -> DataFrame:
+    """Add the players `a` and `b` and the `score` of the vote or, if it cannot be rated, the `reason` why."""
+    scores = F.create_map(*map(F.lit, chain(*VOTE_SCORES.items())))
+    reason = F.when(F.col("a").isNull() | F.col("b").isNull(), "missing_agent").when(
+        F.col("score").isNull(), "unknown_rating"
+    )
+    return battles.withColumns(
+        {"a": F.col("agent_a.name"), "b": F.col("agent_b.name"), "score": scores[F.col("rating")]}
+    ).withColumn("reason", reason)
+
+
+def category_games(battles: DataFrame) -> DataFrame:
+    """The games between different agents, once for each category (`pool`) that both sides list."""
+    shared = F.array_compact(F.array_intersect("agent_a.categories", "agent_b.categories"))
+    return (
+        _with_score(battles)
+        .where(F.col("reason").isNull() & (F.col("a") != F.col("b")))
+        .select(shared.alias("shared"), F.unix_micros("ts").alias("time"), "battle_id", "a", "b", "score")
+        .distinct()
+        .select(F.explode("shared").alias("pool"), "time", "battle_id", "a", "b", "score")
+    )
 
 
-def battle_matrix(spark: SparkSession, data_dir: str, agents: int = 30) -> DataFrame:
-    """Count how often the busiest agents met each other: overall, in ties, and otherwise."""
-    return activity.meeting_matrix(load(spark, data_dir, "battles"), agents)
+def _win_table(games: DataFrame) -> DataFrame:
+    """`games`, `wins`, `ties` and `weight` (2 per win, 1 per tie) of every ordered pair of players that met."""
+    from_both_sides = F.stack(F.lit(2), "a", "b", "score", "b", "a", 1 - F.col("score"))
+    return (
+        games.select("pool", from_both_sides.alias("player", "opponent", "points"))
+        .groupBy("pool", "player", "opponent")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if(F.col("points") == 1).alias("wins"),
+            F.count_if(F.col("points") == 0.5).alias("ties"),
+        )
+        .withColumn("weight", 2 * F.col("wins") + F.col("ties"))
+    )
 
 
 def pair_win_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the head-to-head wins, ties and weights of agents per category, on which ratings are fitted."""
-    return _category_wins(load(spark, data_dir, "battles")).withColumnRenamed("player", "agent").drop("games")
+    battles = spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet")
+    return _win_table(category_games(battles)).select(
+        F.col("pool").alias("category"), F.col("player").alias("agent"), "opponent", "wins", "ties", "weight"
+    )
 
 
-def rating_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups of agents that reach each other through wins and ties.
+# Elo
+
 
-    Ratings without a penalty exist only for a category that is one such group.
+def _play_segments(games: DataFrame, openings: DataFrame) -> DataFrame:
+    """Play each segment of each pool in order, from its opening ratings.
+
+    `retention` estimates how much of a change in a player's opening rating would last to the segment's end.
     """
-    wins = materialize(_category_wins(load(spark, data_dir, "battles")))
-    groups = connectivity.connected_groups(wins, "category")
-    return connectivity.describe_groups(wins, groups, "category").withColumnRenamed("player", "agent")
 
+    def play(key: tuple, segment: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
+        opening = dict(zip(opened["player"], opened["rating"]))
+        ratings, retention = defaultdict(lambda: INITIAL_RATING, opening), defaultdict(lambda: 1.0)
+        segment = segment.sort_values(["time", "battle_id"])
+        for a, b, score in zip(segment["a"], segment["b"], segment["score"]):
+            if a != b:
+                expected = 1 / (1 + BASE ** ((ratings[b] - ratings[a]) / SCALE))
+                kept = 1 - K_FACTOR * math.log(BASE) / SCALE * expected * (1 - expected)
+                ratings[a] += K_FACTOR * (score - expected)
+                ratings[b] -= K_FACTOR * (score - expected)
+                retention[a] *= kept
+                retention[b] *= kept
+        return pd.DataFrame(
+            (*key, player, opening.get(player, INITIAL_RATING), ratings[player], retention[player], battles)
+            for player, battles in Counter(chain(segment["a"], segment["b"])).items()
+        )
+
+    schema = """pool string, segment bigint, player string, opening double, rating double, retention double,
+        battles bigint"""
+    return games.groupBy("pool", "segment").cogroup(openings.groupBy("pool", "segment")).applyInPandas(play, schema)
+
+
+def _correct_openings(outcomes: DataFrame) -> DataFrame:
+    """Chain the outcomes of a pool's segments into better opening ratings, each with the size of its `shift`.
+
+    Where a segment should have opened differently, a player keeps its `retention` of the difference. Elo is
+    zero-sum, so the remainder is shared among the players of the segment. Segment -1 holds the start.
+    """
 
-def _publish_ratings(battles: DataFrame, out_dir: str | None) -> str:
-    strengths = fit_strengths(head_to_head(_category_wins(battles), "category"), ["category"], AGENT_PENALTY)
-    ratings = strengths.select("category", F.expr("player AS agent"), as_rating(F.col("strength")).alias("rating"))
-    with publishing(battles.sparkSession, out_dir, "agent-ratings") as folder:
-        write_ratings(materialize(ratings), f"{folder}/{RATING_FILE}")
-        write_jsonl(games.quarantined(battles), f"{folder}/quarantine.jsonl")
-    return folder
+    def chained(pool: str, rows: Iterator) -> Iterator[pd.DataFrame]:
+        current = {}
+        for segment, members in groupby(rows, lambda row: row.segment):
+            players = list(members)
+            if segment < 0:
+                current = {row.player: row.rating for row in players}
+                continue
+            shifts = [current.get(row.player, INITIAL_RATING) - row.opening for row in players]
+            released = sum((1 - row.retention) * shift for row, shift in zip(players, shifts))
+            shared = released / (sum(1 - row.retention for row in players) or 1)
+            for row, shift in zip(players, shifts):
+                current[row.player] = row.rating + row.retention * shift + (1 - row.retention) * shared
+            yield pd.DataFrame(
+                (pool, segment, row.player, row.opening + shift, abs(shift)) for row, shift in zip(players, shifts)
+            )
+
+    def correct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples())
+        for pool, own_rows in groupby(rows, lambda row: row.pool):
+            yield from chained(pool, own_rows)
+
+    in_order = outcomes.repartition("pool").sortWithinPartitions("pool", "segment", "player")
+    return in_order.mapInPandas(correct, "pool string, segment bigint, player string, rating double, shift double")
+
+
+def sequential_elo(games: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """The `rating` and `battles` of each `player` after its pool's games, taken by `time` and `battle_id`.
+
+    `start` holds earlier results to continue from. A pool with too many games for a task is cut into
+    segments, which are all played at once from guessed opening ratings. The guesses are then corrected from
+    the segments' outcomes, until each segment opens where the one before it closed. Every pass settles at
+    least one more segment, and as Elo forgets its start, a handful of passes usually settle them all.
+    """
+    spark = games.sparkSession
+    ensure_checkpoint_dir(spark)
+    games = games.select("pool", "time", "battle_id", "a", "b", "score").checkpoint()
+    if start is None:
+        start = spark.createDataFrame([], "pool string, player string, rating double, battles bigint").limit(0)
+    start = start.select("pool", F.lit(-1).cast("bigint").alias("segment"), "player", "rating", "battles")
+    openings = start.withColumn("segment", F.lit(0).cast("bigint"))
+
+    if groups_fit_a_task(games, ["pool"]):
+        outcomes = _play_segments(games.withColumn("segment", F.lit(0).cast("bigint")), openings)
+    else:
+        segment_games = int(spark.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
+        numbered = with_ranks(games, ["pool"], game_no=["time", "battle_id"])
+        segments = numbered.withColumn("segment", F.floor((F.col("game_no") - 1) / segment_games)).checkpoint()
+        while True:
+            outcomes = _play_segments(segments, openings).checkpoint()
+            openings = _correct_openings(outcomes.unionByName(start, allowMissingColumns=True)).checkpoint()
+            if openings.where(F.col("shift") > _ELO_SETTLED).isEmpty():
+                break
+    return (
+        outcomes.unionByName(start, allowMissingColumns=True)
+        .groupBy("pool", "player")
+        .agg(F.max_by("rating", "segment").alias("rating"), F.sum("battles").alias("battles"))
+    )
 
 
-def publish_agent_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rate the agents of each category by a penalised Bradley-Terry fit, and publish `ratings.txt`.
+def online_elo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rate all agents by sequential Elo, and again in reverse order to show how much the order matters.
 
-    Battles that cannot be rated go to `quarantine`. Returns the ratings as read back from the file, ranked.
+    Battles that cannot be rated are written to `quarantine`.
     """
-    folder = _publish_ratings(load(spark, data_dir, "battles"), out_dir)
-    return ranked(read_ratings(spark, f"{folder}/{RATING_FILE}"), ["category"], "int", rank=[F.desc("rating"), "agent"])
+    battles = _with_score(spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet"))
+    unusable = battles.where(F.col("reason").isNotNull()).drop("a", "b", "score").dropDuplicates(["battle_id"])
+    unusable.write.json(f"{new_version(spark, out_dir)}/quarantine.jsonl", timestampFormat=JSON_TIMESTAMP)
+
+    # Inverting the bits of time and id turns the order around.
+    both_ways = F.stack(
+        F.lit(2),
+        *(F.lit("forward"), F.col("time"), F.col("battle_id")),
+        *(F.lit("reverse"), F.bitwise_not("time"), F.bitwise_not("battle_id")),
+    )
+    games = (
+        battles.where(F.col("reason").isNull())
+        .select(F.unix_micros("ts").alias("time"), "battle_id", "a", "b", "score")
+        .distinct()
+        .select(both_ways.alias("pool", "time", "battle_id"), "a", "b", "score")
+    )
+    ratings = (
+        sequential_elo(games)
+        .groupBy(F.col("player").alias("agent"))
+        .agg(
+            F.max(F.when(F.col("pool") == "forward", F.col("rating"))).alias("rating"),
+            F.max(F.when(F.col("pool") == "reverse", F.col("rating"))).alias("reverse_rating"),
+        )
+    )
+    return with_ranks(ratings, dtype="int", rank=[F.round("rating", 6).desc(), "agent"])
 
 
-def agent_board(spark: SparkSession, data_dir: str, ratings_dir: str | None = None) -> DataFrame:
-    """Assemble the public board, on which published ratings override the agents' hand-set skill.
+def batched_elo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Track Elo ratings by UTC day, judging all battles of a day against the ratings at its start.
 
-    `ratings_dir` is where `publish_agent_ratings` wrote; without it, ratings are published first.
+    Order within a day does not matter, so the games are added up per day and pair of agents, and each day is
+    one join and aggregation. The `ratings` of all agents are written after every day. Returns each agent's
+    battles and closing rating on the days that it battled.
     """
-    battles = load(spark, data_dir, "battles")
-    folder = published(spark, ratings_dir) if ratings_dir else _publish_ratings(battles, None)
-    return activity.board(battles, read_ratings(spark, f"{folder}/{RATING_FILE}"))
+    battles = _with_score(spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet"))
+    run_dir = new_version(spark, out_dir)
+
+    epoch_day = F.floor(F.unix_seconds("ts") / 86_400).cast("int")
+    games = (
+        battles.where(F.col("reason").isNull() & (F.col("a") != F.col("b")))
+        .select(epoch_day.alias("pool"), "battle_id", "a", "b", "score")
+        .distinct()
+    )
+    by_day = _win_table(games).withColumnsRenamed({"pool": "day", "player": "agent"})
+    by_day.write.partitionBy("day").parquet(f"{run_dir}/meetings")
+    meetings = spark.read.schema(by_day.schema).parquet(f"{run_dir}/meetings")
+    days = sorted(row.day for row in meetings.select("day").distinct().collect())
+
+    expected = 1 / (1 + F.pow(BASE, (F.col("opposing") - F.col("rating")) / SCALE))
+    surplus = F.col("weight") / 2 - F.col("games") * expected
+    gain = K_FACTOR * F.least(F.sum("games"), F.lit(DAILY_GAME_LIMIT)) * F.sum("surplus") / F.sum("games")
+    schema = "day int, agent string, battles bigint, rating double"
+    ratings = spark.createDataFrame([], "agent string, rating double").limit(0)
+    for day in days:
+        closing = (
+            meetings.where(F.col("day") == day)
+            .join(ratings, "agent", "left")
+            .join(ratings.toDF("opponent", "opposing"), "opponent", "left")
+            .fillna(INITIAL_RATING, ["rating", "opposing"])
+            .select("day", "agent", "rating", "games", surplus.alias("surplus"))
+            .unionByName(ratings, allowMissingColumns=True)
+            .groupBy("agent")
+            .agg(
+                F.max("day").alias("day"),
+                F.sum("games").alias("battles"),
+                (F.max("rating") + F.coalesce(gain, F.lit(0))).alias("rating"),
+            )
+        )
+        closing.write.parquet(f"{run_dir}/ratings/{day}")
+        ratings = spark.read.schema(schema).parquet(f"{run_dir}/ratings/{day}").select("agent", "rating")
+
+    history = spark.read.schema(schema).parquet(*(f"{run_dir}/ratings/{day}" for day in days))
+    return history.where(F.col("battles").isNotNull()).withColumn("day", F.date_from_unix_date("day"))
+
+
+# Connectivity. Every player is labelled with the smallest name that it reaches through wins and ties, and
+# with the smallest name that reaches it. Members of a group share both labels, so edges between differently
+# labelled players can be dropped. This is repeated until each player's two labels agree.
+
+
+def _groups_of_small_pool(wins: pd.DataFrame) -> pd.DataFrame:
+    names, ends = np.unique(wins[["player", "opponent"]].to_numpy(), return_inverse=True)
+
+    def smallest_reached(source: np.ndarray, target: np.ndarray) -> np.ndarray:
+        labels = np.arange(len(names))
+        while (labels[target] < labels[source]).any():
+            np.minimum.at(labels, source, labels[target])
+            labels = labels[labels]
+        return labels
+
+    winner, loser = ends.reshape(-1, 2)[wins["weight"] > 0].T
+    while True:
+        ahead, behind = smallest_reached(winner, loser), smallest_reached(loser, winner)
+        if (ahead == behind).all():
+            return pd.DataFrame({"pool": wins["pool"].iloc[0], "player": names, "group_id": names[ahead]})
+        inner = (ahead[winner] == ahead[loser]) & (behind[winner] == behind[loser])
+        winner, loser = winner[inner], loser[inner]
+
+
+def _groups_of_large_pools(wins: DataFrame) -> DataFrame:
+    players = wins.select("pool", "player").distinct()
+    edges = wins.where(F.col("weight") > 0).select("pool", "player", "opponent")
+    both_ways = F.stack(F.lit(2), "opponent", "player", F.lit(True), "player", "opponent", F.lit(False))
+    while True:
+        links = edges.select("pool", both_ways.alias("player", "heir", "onward"))
+        labels = players.withColumns({"ahead": F.col("player"), "behind": F.col("player"), "changed": F.lit(True)})
+        while not labels.where(F.col("changed")).isEmpty():
+            offers = (
+                labels.where(F.col("changed"))
+                .join(links, ["pool", "player"])
+                .select(
+                    "pool",
+                    F.col("heir").alias("player"),
+                    F.when(F.col("onward"), F.col("ahead")).alias("ahead"),
+                    F.when(~F.col("onward"), F.col("behind")).alias("behind"),
+                )
+            )
+            labels = (
+                labels.withColumn("before", F.array("ahead", "behind"))
+                .unionByName(offers, allowMissingColumns=True)
+                .groupBy("pool", "player")
+                .agg(F.min("ahead").alias("ahead"), F.min("behind").alias("behind"), F.min("before").alias("before"))
+                .withColumn("changed", F.array("ahead", "behind") != F.col("before"))
+                .checkpoint()
+            )
+        labels = labels.select("pool", "player", "ahead", "behind")
+        if labels.where(F.col("ahead") != F.col("behind")).isEmpty():
+            return labels.select("pool", "player", F.col("ahead").alias("group_id"))
+        opponents = labels.withColumnRenamed("player", "opponent")
+        inner = edges.join(labels, ["pool", "player"]).join(opponents, opponents.columns, "left_semi")
+        path = scratch_folder(wins.sparkSession)
+        inner.select(*edges.columns).write.parquet(path)
+        edges = wins.sparkSession.read.schema(edges.schema).parquet(path)
+
+
+def _with_groups(wins: DataFrame) -> DataFrame:
+    """Add to a win table the player's `group_id` and the `opponent_group`: the smallest name in each group."""
+    ensure_checkpoint_dir(wins.sparkSession)
+    wins = wins.checkpoint()
+    if groups_fit_a_task(wins, ["pool"]):
+        schema = "pool string, player string, group_id string"
+        groups = wins.groupBy("pool").applyInPandas(_groups_of_small_pool, schema).checkpoint()
+    else:
+        groups = _groups_of_large_pools(wins)
+    opponent_groups = groups.toDF("pool", "opponent", "opponent_group")
+    return wins.join(groups, ["pool", "player"]).join(opponent_groups, ["pool", "opponent"])
 
 
-def online_elo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rate all agents by sequential Elo, and again in reverse order to show how much the order matters.
+def rating_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the groups of agents that reach each other through wins and ties.
 
-    Battles that cannot be rated are written to `quarantine`.
+    Ratings without a penalty exist only for a category that is one such group (`connected`). A group is
+    `undefeated` if no outsider has won or tied against it.
     """
-    battles = load(spark, data_dir, "battles")
-    with publishing(spark, out_dir, "online-elo") as folder:
-        write_jsonl(games.quarantined(battles), f"{folder}/quarantine.jsonl")
-    both_ways = games.agent_games(battles).selectExpr(
-        "stack(2, false, time, battle_id, true, ~time, ~battle_id) AS (reversed, time, battle_id)", "a", "b", "score"
+    battles = spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet")
+
+    conceded = (F.col("group_id") != F.col("opponent_group")) & (F.col("wins") < F.col("games"))
+    agents = (
+        _with_groups(_win_table(category_games(battles)))
+        .groupBy(F.col("pool").alias("category"), F.col("player").alias("agent"), "group_id")
+        .agg(F.bool_or(conceded).alias("conceded"))
+        .checkpoint()
+    )
+    groups = agents.groupBy("category", "group_id").agg(
+        F.count("*").cast("int").alias("group_size"), (~F.bool_or("conceded")).alias("undefeated")
     )
-    ratings = elo.sequential_elo(both_ways, ["reversed"]).groupBy(F.expr("player AS agent")).agg(
-        F.expr("max(rating) FILTER (WHERE NOT reversed) AS rating"),
-        F.expr("max(rating) FILTER (WHERE reversed) AS reverse_rating"),
+    categories = agents.groupBy("category").agg((F.min("group_id") == F.max("group_id")).alias("connected"))
+    return (
+        agents.join(groups, ["category", "group_id"])
+        .join(categories, "category")
+        .select("category", "agent", "group_id", "group_size", "undefeated", "connected")
     )
-    return ranked(ratings, dtype="int", rank=[F.round("rating", 6).desc(), "agent"])
 
 
-def batched_elo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track Elo ratings day by day, judging all battles of a day against the ratings at its start."""
-    return elo.daily_elo(games.agent_games(load(spark, data_dir, "battles"))).withColumnRenamed("player", "agent")
+# Bradley-Terry. An outcome says that the players in `winners` beat those in `losers`, `weight` times. With m
+# the winners' strengths less the losers', the strengths s of a pool minimise
+#
+#     penalty * sum(s^2) / 2 + sum(weight * ln(1 + 10^-m)).
+
+
+def _conjugate_gradient(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    solution, residual, direction = np.zeros_like(target), target, target
+    for _ in range(10 * len(target)):
+        size = residual @ residual
+        if size <= 1e-12 * (target @ target):
+            break
+        image = multiply(direction)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual + (residual @ residual) / size * direction
+    return solution
+
+
+def _fit_small_pool(outcomes: pd.DataFrame, penalty: float) -> pd.DataFrame:
+    """Newton's method on a sparse design that has `sign` at (`outcome`, `player`)."""
+    winners, losers = outcomes["winners"].explode(), outcomes["losers"].explode()
+    player, names = pd.factorize(np.concatenate([winners, losers]))
+    outcome = np.concatenate([winners.index, losers.index])
+    sign = np.repeat([1.0, -1.0], [len(winners), len(losers)]) * math.log(BASE)
+    weight = outcomes["weight"].to_numpy()
+
+    def margins(strengths: np.ndarray) -> np.ndarray:
+        return np.bincount(outcome, sign * strengths[player], len(weight))
+
+    def per_player(values: np.ndarray) -> np.ndarray:
+        return np.bincount(player, sign * values[outcome])
+
+    def loss(strengths: np.ndarray) -> float:
+        return penalty * strengths @ strengths / 2 + weight @ np.logaddexp(0, -margins(strengths))
+
+    def newton_step(strengths: np.ndarray) -> np.ndarray:
+        upset = np.exp(-np.logaddexp(0, margins(strengths)))
+        curvature = weight * upset * (1 - upset)
+        # Adding the mean pins the common shift that an unpenalised fit leaves open; the optimum has mean 0.
+        return _conjugate_gradient(
+            lambda v: penalty * v + per_player(curvature * margins(v)) + weight.mean() * v.mean(),
+            per_player(weight * upset) - penalty * strengths,
+        )
+
+    fitted = np.zeros(len(names))
+    for _ in range(_MAX_NEWTON_STEPS):
+        step = newton_step(fitted)
+        while loss(fitted + step) > loss(fitted) * (1 + 1e-12):
+            step /= 2
+        fitted = fitted + step
+        if np.abs(step).max() < _FIT_SETTLED:
+            return pd.DataFrame({"pool": outcomes["pool"].iloc[0], "player": names, "strength": fitted - fitted.mean()})
+    raise ArithmeticError("the ratings do not converge; without a penalty, all players must reach each other")
+
+
+def _fit_large_pools(outcomes: DataFrame, penalty: float) -> DataFrame:
+    """The same objective as a logistic regression. Pools share no player, so one fit serves them all."""
+    appearances = outcomes.select("*", F.posexplode(F.concat("winners", "losers")).alias("place", "player"))
+    players = appearances.select("pool", "player").distinct()
+    players = with_ranks(players, dtype="int", number=["pool", "player"]).checkpoint()
+    width = players.count()
+
+    # The regression needs both labels, so half of each outcome enters mirrored, as a loss.
+    side = F.when(F.col("place") < F.array_size("winners"), 1).otherwise(-1) * (2 * F.col("label") - 1)
+    sparse_vector = F.udf(lambda entries: Vectors.sparse(width, list(map(tuple, entries))), VectorUDT(), useArrow=True)
+    training = (
+        appearances.join(players, ["pool", "player"])
+        .withColumn("label", F.explode(F.lit([0, 1])))
+        .groupBy("pool", "winners", "losers", "weight", "label")
+        .agg(F.collect_list(F.struct(F.col("number") - 1, side * math.log(BASE))).alias("entries"))
+        .select(sparse_vector("entries").alias("features"), "label", (F.col("weight") / 2).alias("weight"))
+        .checkpoint()
+    )
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=penalty / training.agg(F.sum("weight")).first()[0],
+        fitIntercept=False,
+        standardization=False,
+        tol=1e-14,
+        maxIter=2000,
+    )
+    coefficients = {"number": np.arange(width) + 1, "strength": regression.fit(training).coefficients.toArray()}
+    fitted = players.join(outcomes.sparkSession.createDataFrame(pa.table(coefficients)), "number")
+    means = fitted.groupBy("pool").agg(F.avg("strength").alias("mean"))
+    return fitted.join(means, "pool").withColumn("strength", F.col("strength") - F.col("mean"))
+
+
+def _fit_ratings(outcomes: DataFrame, penalty: float) -> DataFrame:
+    """The `rating` of every `player`, averaging 1000 in each pool. Both sides of an outcome are equally large."""
+    ensure_checkpoint_dir(outcomes.sparkSession)
+    outcomes = outcomes.where(F.col("weight") > 0).select("pool", "winners", "losers", "weight").checkpoint()
+    if groups_fit_a_task(outcomes, ["pool"]):
+        schema = "pool string, player string, strength double"
+        strengths = outcomes.groupBy("pool").applyInPandas(lambda pool: _fit_small_pool(pool, penalty), schema)
+    else:
+        strengths = _fit_large_pools(outcomes, penalty)
+    # The last digits depend on the order of summation, and would break ties at random.
+    return strengths.select("pool", "player", F.round(INITIAL_RATING + SCALE * F.col("strength"), 7).alias("rating"))
+
+
+def _parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """`category`, `agent` and `rating` from the lines of a rating file, each under the header above it."""
+
+    def name_in(pattern: str) -> Column:
+        name = F.get(F.regexp_extract_all("value", F.lit(rf"(?s)\A{pattern}\s*\z"), 1), 0)
+        return F.replace(F.replace(name, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+    parsed = lines.select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        name_in(RATING_HEADER % "(.*)").alias("category"),
+        name_in(f"(.*): {NUMBER_PATTERN}").alias("agent"),
+        F.substring_index("value", ": ", -1).try_cast("double").alias("rating"),
+    )
+    is_header = F.col("category").isNotNull()
+    sections = with_running_total(parsed, is_header.cast("int"), ["place"]).withColumnRenamed("so_far", "section")
+    headers = sections.where(is_header).select("section", "category")
+    rated = sections.where(F.col("agent").isNotNull()).select("section", "agent", "rating")
+    return rated.join(headers, "section").select("category", "agent", "rating")
+
+
+def publish_agent_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, input_format: str = "parquet"
+) -> DataFrame:
+    """Rate the agents of each category by a penalised Bradley-Terry fit, and publish `ratings.txt`.
+
+    Per category, the file has a header line, `agent: rating` lines with the best first, and an empty line.
+    Battles that cannot be rated go to `quarantine`. Returns the ratings as parsed back from the file, ranked.
+    """
+    battles = spark.read.load(f"{data_dir}/battles.{input_format}", input_format, BATTLES, mode="FAILFAST")
+    run_dir = new_version(spark, out_dir)
+
+    unusable = _with_score(battles).where(F.col("reason").isNotNull()).drop("a", "b", "score")
+    unusable.dropDuplicates(["battle_id"]).write.json(f"{run_dir}/quarantine.jsonl", timestampFormat=JSON_TIMESTAMP)
+
+    wins = _win_table(category_games(battles))
+    outcomes = wins.withColumns({"winners": F.array("player"), "losers": F.array("opponent")})
+    ratings = _fit_ratings(outcomes, AGENT_PENALTY).checkpoint()
+
+    def on_one_line(name: str) -> Column:
+        return F.replace(F.regexp_replace(name, "%(?=0A|25)", "%25"), F.lit("\n"), F.lit("%0A"))
+
+    rated_lines = ratings.withColumns(
+        {"part": F.lit(1), "line": F.concat_ws(": ", on_one_line("player"), F.col("rating").cast("string"))}
+    )
+    frame = F.create_map(F.lit(0), F.format_string(RATING_HEADER, on_one_line("pool")), F.lit(2), F.lit(""))
+    frame_lines = ratings.select("pool").distinct().select("pool", F.explode(frame).alias("part", "line"))
+    lines = rated_lines.unionByName(frame_lines, allowMissingColumns=True)
+    lines.orderBy("pool", "part", F.desc("rating"), "player").select("line").write.text(f"{run_dir}/ratings.txt")
+
+    published = _parse_rating_lines(spark.read.text(f"{run_dir}/ratings.txt", lineSep="\n"))
+    return with_ranks(published, ["category"], "int", rank=[F.desc("rating"), "agent"])
+
+
+def agent_board(spark: SparkSession, data_dir: str, ratings_dir: str | None = None) -> DataFrame:
+    """Assemble the public board: the rated agents under each category of their latest description.
+
+    The `score` is the published rating in that category if there is one, else the agent's hand-set skill.
+    `ratings_dir` is where `publish_agent_ratings` wrote; without it, ratings are published first.
+    """
+    if ratings_dir is None:
+        ratings = publish_agent_ratings(spark, data_dir).drop("rank")
+    elif versions := finished_versions(spark, ratings_dir, "ratings.txt"):
+        ratings = _parse_rating_lines(spark.read.text(f"{versions[max(versions)]}/ratings.txt", lineSep="\n"))
+    else:
+        raise FileNotFoundError(f"no ratings have been published in {ratings_dir}")
+    battles = spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet")
+
+    newest_first = Window.partitionBy("agent").orderBy(F.desc("ts"), F.desc("battle_id"), "side")
+    described = (
+        battles.select("ts", "battle_id", F.posexplode(F.array("agent_a", "agent_b")).alias("side", "snapshot"))
+        .withColumn("agent", F.col("snapshot.name"))
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") == 1)
+    )
+    listed = (
+        described.join(ratings, "agent", "left_semi")
+        .withColumn("category", F.explode(F.array_distinct(F.array_compact("snapshot.categories"))))
+        .join(ratings.where(F.col("rating") != 0), ["category", "agent"], "left")
+        .select(
+            "category",
+            "agent",
+            F.coalesce("rating", "snapshot.skill").alias("score"),
+            F.col("rating").isNotNull().alias("fitted"),
+            (~F.col("snapshot.modification_needed").eqNullSafe(True)).alias("usable"),
+        )
+    )
+    return with_ranks(listed, ["category"], "int", name_rank=["agent"], score_rank=[F.desc("score"), "agent"])
+
+
+def _line_ups(battles: DataFrame) -> DataFrame:
+    """One row per usable battle: its `score`, both sides' `components` by kind, and `tools_comparable`."""
+    components = [
+        F.struct(
+            F.lit(kind).alias("kind"), F.get(f"agent_a.{items}", 0).alias("a"), F.get(f"agent_b.{items}", 0).alias("b")
+        )
+        for kind, items in COMPONENT_LISTS.items()
+    ]
+    comparable = F.arrays_overlap("agent_a.tool_categories", "agent_b.tool_categories").eqNullSafe(True)
+    return (
+        _with_score(battles)
+        .where(F.col("reason").isNull())
+        .select("battle_id", "score", F.array(*components).alias("components"), comparable.alias("tools_comparable"))
+        .distinct()
+    )
 
 
 def component_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, shown_tools: Sequence[str] | None = None
 ) -> DataFrame:
-    """Rate the models, tools and frameworks that agents are made of, each kind by itself.
+    """Rate the models, tools and frameworks that agents are made of, each kind by itself and without a penalty.
 
-    Writes one ranked CSV per kind, listing only the `shown_tools` if those are given, and reports the
-    components whose ratings would be `diverging` outside their group.
+    Such ratings are finite only among components that reach each other through wins and ties, so each such
+    group is fitted alone, and a group of one has no rating. Writes one ranked CSV per kind, listing only the
+    `shown_tools` if those are given, and reports as `diverging` the components that also met other groups.
     """
-    ratings = materialize(components.separate_ratings(load(spark, data_dir, "battles")))
-    shown = ratings.where("rating IS NOT NULL")
+    battles = spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet")
+
+    games = _line_ups(battles).select(F.inline("components"), "score").where(F.col("a") != F.col("b"))
+    wins = (
+        _with_groups(_win_table(games.withColumnRenamed("kind", "pool")))
+        .withColumnRenamed("pool", "kind")
+        .withColumn("pool", F.concat_ws(":", "kind", "group_id"))
+    )
+    within_group = F.col("group_id") == F.col("opponent_group")
+    outcomes = wins.where(within_group).withColumns({"winners": F.array("player"), "losers": F.array("opponent")})
+    ratings = (
+        wins.groupBy("pool", "kind", "group_id", "player")
+        .agg(F.sum("games").alias("battles"), F.bool_or(~within_group).alias("diverges"))
+        .join(_fit_ratings(outcomes, penalty=0.0), ["pool", "player"], "left")
+        .select("kind", F.col("player").alias("component"), "group_id", "battles", "rating", "diverges")
+        .checkpoint()
+    )
+
+    shown = ratings.where(F.col("rating").isNotNull())
     if shown_tools is not None:
         shown = shown.where((F.col("kind") != "tool") | F.col("component").isin(*shown_tools))
-    tables = ranked(shown, ["kind"], rank=[F.desc("rating"), "component"])
-    with publishing(spark, out_dir, "component-ratings") as folder:
-        write_jsonl(ratings.where("diverges"), f"{folder}/diverging.jsonl")
-        columns = ("kind", "rank", "component", "rating", "battles", "group_id")
-        write_csv(tables.orderBy("kind", "rank").select(*columns), f"{folder}/ratings.csv", "kind")
+    tables = (
+        with_ranks(shown, ["kind"], rank=[F.desc("rating"), "component"])
+        .orderBy("kind", "rank")
+        .select("kind", "rank", "component", "rating", "battles", "group_id")
+    )
+    run_dir = new_version(spark, out_dir)
+    ratings.where(F.col("diverges")).write.json(f"{run_dir}/diverging.jsonl", ignoreNullFields=False)
+    tables.write.partitionBy("kind").csv(f"{run_dir}/ratings.csv", header=True, escape='"')
     return ratings.drop("diverges")
 
 
 def joint_component_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate models, tools and frameworks in one fit, so that none is credited for the company it keeps."""
-    return components.joint_ratings(load(spark, data_dir, "battles"))
+    """Rate models, tools and frameworks in one fit, so that none is credited for the company it keeps.
 
+    A side is as strong as its components together. Tools count only if the two sides use tools of the same
+    category, and ties count as wins for side B.
+    """
+    ensure_checkpoint_dir(spark)
+    battles = spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet")
 
-def search_prompts(spark: SparkSession, data_dir: str, text: str = "budget", agent: str | None = None) -> DataFrame:
-    """Find published prompts by `text` and by `agent` (the busiest by default), ranked by likes and dislikes."""
-    battles = load(spark, data_dir, "battles")
-    return activity.find_prompts(battles, text, activity.busiest_agent(battles) if agent is None else agent)
+    a_won = (F.col("score") == 1).alias("a_won")
+    line_ups = _line_ups(battles).groupBy("components", "tools_comparable", a_won).count().checkpoint()
+    rivals = F.filter(
+        "components", lambda pair: (pair["a"] != pair["b"]) & ((pair["kind"] != "tool") | F.col("tools_comparable"))
+    )
 
+    def players(of_a: Column) -> Column:
+        return F.transform(
+            rivals, lambda pair: F.concat_ws(":", pair["kind"], F.when(of_a, pair["a"]).otherwise(pair["b"]))
+        )
 
-def rank_users(spark: SparkSession, data_dir: str, text: str = "research") -> DataFrame:
-    """Rank contributors by likes and by published prompts, and mark those whose profile mentions `text`."""
-    return activity.contributors(load(spark, data_dir, "battles"), text)
+    outcomes = (
+        line_ups.where(F.array_size(rivals) > 0)
+        .withColumns({"pool": F.lit("all"), "winners": players(F.col("a_won")), "losers": players(~F.col("a_won"))})
+        .groupBy("pool", "winners", "losers")
+        .agg(F.sum("count").alias("weight"))
+    )
+    return (
+        line_ups.select(F.inline("components"))
+        .select("kind", F.explode(F.array_compact(F.array("a", "b"))).alias("component"))
+        .distinct()
+        .withColumn("player", F.concat_ws(":", "kind", "component"))
+        .join(_fit_ratings(outcomes, JOINT_PENALTY), "player", "left")
+        .fillna(INITIAL_RATING, "rating")
+        .select("kind", "component", "rating")
+    )

@@ -1,64 +1,298 @@
-"""Jobs over the API catalog: admitting records, retrieving them for questions, and scoring calls against it.
+"""Jobs over the API catalog: admitting contributed records, and retrieving them for questions.
 
-Jobs that retrieve keep their index in `index_dir` and reuse it if it is there. Name a new folder after the
-catalog has changed.
+Each hub is a corpus of its own. Jobs that retrieve keep their index in `index_dir` and reuse it if it is
+there, so that later question sets need not read the catalog. Name a new folder after the catalog has changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from callgauge.operators.retrieval import call_matching, catalog, retrievers
-from callgauge.session import materialize, output_folder
-from callgauge.sources.readers import load, read_records, read_tolerantly, table_path
-from callgauge.sources.schemas import TABLES
-from callgauge.sources.writers import export, publishing, write_jsonl
+from callgauge.functions.json_values import DICT, parse_strictly, string_at
+from callgauge.operators.neighbours import (
+    CELLS_SCHEMA,
+    MAX_RESULTS,
+    TIE_DECIMALS,
+    Side,
+    approximate_neighbours,
+    build_index,
+    nearest_neighbours,
+    search_in_tiles,
+    without_surplus_copies,
+)
+from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
+from callgauge.sources.schemas import API_DOCS, API_QUESTIONS
 
+# The fields that every record must have, and those that must be short.
+REQUIRED_FIELDS = ("user_name", "api_name", "api_call", "api_version", "api_arguments", "functionality")
+SHORT_FIELDS = ("api_name", "functionality")
+MAX_WORDS = 20
 
-def _catalog_and_questions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "api_docs"), load(spark, data_dir, "api_questions")
+# The BM25 parameters, and the share of the mean idf that replaces a negative one.
+K1 = 1.5
+B = 0.75
+IDF_FLOOR = 0.25
 
+# The approximate search aims above the 90% that it promises, because it is tuned on a sample.
+TARGET_RECALL = 0.96
 
-def _index_folder(spark: SparkSession, index_dir: str | None) -> str:
-    return output_folder(spark, index_dir, "api-index")
+POSTINGS_SCHEMA = "hub string, token string, api_id bigint, weight double"
+MEMBERS_SCHEMA = "space string, id bigint, vector array<double>, cell int"
+
+INSTRUCTIONS = (
+    "Solve this with a short Python program that makes one call to an API from %s.\n"
+    "Reply in five parts, each opened by its marker and a colon:\n"
+    "<<<domain>>>: the one of these domains that fits: %s\n"
+    "<<<api_call>>>: the call, on one line\n"
+    "<<<api_provider>>>: who provides the API\n"
+    "<<<explanation>>>: the steps of the solution\n"
+    "<<<code>>>: the program"
+)
+DOCUMENTS_HEADING = "\nHere are some reference docs:"
+
+_TILE_QUESTIONS = 65_536
+_TILE_POSTINGS = 1_000_000
+_EXACT_CELL_ROWS = 2048
+_APPROXIMATE_CELL_ROWS = 16
 
 
 def ingest_api_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate every contributed API record.
+    """Validate every contributed API record: which fields are `missing` or `too_long`, and is it `admitted`?
 
-    Writes the admitted ones as the catalog table `api_docs`, and the others to `quarantine` with their
+    Writes the admitted records as the catalog table `api_docs`, and the others to `quarantine` with their
     reasons and raw text.
     """
-    checked = materialize(catalog.validate_records(load(spark, data_dir, "api_docs")))
-    with publishing(spark, out_dir, "api-catalog") as folder:
-        admitted = checked.where("admitted").drop("parsed", "missing", "too_long", "admitted")
-        admitted.write.parquet(f"{folder}/api_docs.parquet")
-        refused = checked.where("NOT admitted").select("api_id", "hub", "parsed", "missing", "too_long", "record")
-        write_jsonl(refused, f"{folder}/quarantine.jsonl")
+    ensure_checkpoint_dir(spark)
+    apis = spark.read.schema(API_DOCS).parquet(f"{data_dir}/api_docs.parquet")
+
+    def is_missing(name: Column) -> Column:
+        return F.col("fields")[name].isNull() | F.is_variant_null(F.col("fields")[name])
+
+    def is_too_long(name: Column) -> Column:
+        return F.regexp_count(string_at(F.col("fields")[name]), F.lit(r"\S+")) > MAX_WORDS
+
+    checked = (
+        apis.withColumn("fields", parse_strictly("record", DICT))
+        .withColumn("parsed", F.col("fields").isNotNull())
+        .withColumn("missing", F.filter(F.lit(list(REQUIRED_FIELDS)), is_missing))
+        .withColumn("too_long", F.filter(F.lit(list(SHORT_FIELDS)), is_too_long))
+        .withColumn("admitted", F.array_size("missing") + F.array_size("too_long") == 0)
+        .withColumns({name: string_at(F.col("fields")[name]) for name in ("api_name", "api_call", "domain")})
+        .drop("fields")
+        .checkpoint()
+    )
+
+    run_dir = new_version(spark, out_dir)
+    refused = checked.where(~F.col("admitted")).select("api_id", "hub", "parsed", "missing", "too_long", "record")
+    refused.write.json(f"{run_dir}/quarantine.jsonl")
+    admitted = checked.where(F.col("admitted")).drop("parsed", "missing", "too_long", "admitted")
+    admitted.write.parquet(f"{run_dir}/api_docs.parquet")
     return checked.drop("record", "embedding")
 
 
-def bm25_top_apis(spark: SparkSession, data_dir: str, index_dir: str | None = None, count: int = 5) -> DataFrame:
-    """Retrieve the best API records for every question by keyword score."""
-    return retrievers.by_keywords(*_catalog_and_questions(spark, data_dir), count, _index_folder(spark, index_dir))
+def _postings(apis: DataFrame) -> DataFrame:
+    """The `weight` that each token adds to the BM25 score of each record. Tokens lie between single spaces."""
+    tokens, holders = F.split("record", " "), F.col("holders")
+    hubs = apis.groupBy("hub").agg(F.count("*").alias("records"), F.avg(F.array_size(tokens)).alias("mean_length"))
+    vocabulary = (
+        apis.select("hub", F.explode(F.array_distinct(tokens)).alias("token"))
+        .groupBy("hub", "token")
+        .agg(F.count("*").alias("holders"))
+        .join(hubs, "hub")
+        .withColumn("idf", F.ln((F.col("records") - holders + 0.5) / (holders + 0.5)))
+    )
+    floors = vocabulary.groupBy("hub").agg((IDF_FLOOR * F.avg("idf")).alias("floor"))
+
+    idf, frequency = F.when(F.col("idf") < 0, F.col("floor")).otherwise(F.col("idf")), F.col("frequency")
+    damping = K1 * (1 - B + B * F.col("length") / F.col("mean_length"))
+    return (
+        without_surplus_copies(apis.select("hub", "api_id", "record"), ["hub", "record"], F.desc("api_id"))
+        .select("hub", "api_id", F.array_size(tokens).alias("length"), tokens.alias("tokens"))
+        .withColumn("token", F.explode("tokens"))
+        .groupBy("hub", "api_id", "length", "token")
+        .agg(F.count("*").alias("frequency"))
+        .join(vocabulary.join(floors, "hub"), ["hub", "token"], "left")
+        .select("hub", "token", "api_id", (idf * (K1 + 1) * frequency / (frequency + damping)).alias("weight"))
+    )
+
+
+def _search_postings(questions: pa.Table, postings: pa.Table, count: int) -> pa.Table:
+    """The best records of one shard for each question, among those that share a token with it.
+
+    A question's tokens are taken rarest first. Once the remaining ones cannot lift an unseen record to the
+    top, they are looked up only for the records in the running (MaxScore; Turtle and Flood, 1995).
+    """
+    tokens = postings["token"].combine_chunks().dictionary_encode()
+    api_ids, records = np.unique(postings["api_id"].to_numpy(), return_inverse=True)
+    by_token = np.lexsort((records, tokens.indices.to_numpy()))
+    records, weights = records[by_token], postings["weight"].to_numpy()[by_token]
+    token_numbers = {token: number for number, token in enumerate(tokens.dictionary.to_pylist())}
+    lengths = np.bincount(tokens.indices.to_numpy())
+    starts = lengths.cumsum() - lengths
+    swing = np.maximum.reduceat(np.abs(weights), starts)
+    totals, seen = np.zeros(len(api_ids)), np.zeros(len(api_ids), bool)
+
+    def posting_list(token: int) -> tuple[np.ndarray, np.ndarray]:
+        span = slice(starts[token], starts[token] + lengths[token])
+        return records[span], weights[span]
+
+    def best(text: str) -> tuple[np.ndarray, np.ndarray]:
+        pending = [token_numbers[token] for token in text.split(" ") if token in token_numbers]
+        pending.sort(key=lambda token: -lengths[token])
+        touched = running = np.empty(0, int)
+        while pending:
+            holders, gains = posting_list(pending.pop())
+            touched = running = np.concatenate([touched, holders[~seen[holders]]])
+            seen[holders] = True
+            totals[holders] += gains
+            if pending and count <= len(touched) < lengths[pending].sum():
+                needed = np.partition(totals[touched], -count)[-count] - swing[pending].sum() - 1e-6
+                if needed > 0:
+                    running = touched[totals[touched] >= needed]
+                    break
+        scores = totals[running]
+        totals[touched], seen[touched] = 0, False
+        for holders, gains in map(posting_list, pending):
+            at = np.minimum(np.searchsorted(holders, running), len(holders) - 1)
+            scores += np.where(holders[at] == running, gains[at], 0)
+        if len(running) > count:
+            leading = scores >= np.partition(scores, -count)[-count] - 1e-6
+            running, scores = running[leading], scores[leading]
+        top = np.lexsort((running, scores.round(TIE_DECIMALS)))[-count:]
+        return api_ids[running[top]], scores[top]
+
+    found, scores = zip(*map(best, questions["text"].to_pylist()))
+    question_ids = np.repeat(questions["question_id"].to_numpy(), [len(ids) for ids in found])
+    return pa.table({"question_id": question_ids, "api_id": np.concatenate(found), "score": np.concatenate(scores)})
+
+
+def bm25_top_apis(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, count: int = 5, input_format: str = "parquet"
+) -> DataFrame:
+    """Retrieve the best API records for every question by BM25 over their raw text, exactly.
+
+    Common words link nearly every question to nearly every record, so joining on tokens would emit all pairs.
+    Instead the postings are sharded by record and searched where they lie.
+    """
+    if not 1 <= count <= MAX_RESULTS:
+        raise ValueError(f"an index serves from 1 to {MAX_RESULTS} results per search, not {count}")
+    index_dir = f"{index_dir or scratch_folder(spark)}/keywords"
+    questions = spark.read.load(f"{data_dir}/api_questions.{input_format}", input_format, API_QUESTIONS)
+
+    if saved := finished_versions(spark, index_dir, "postings"):
+        index = saved[max(saved)]
+    else:
+        index = new_version(spark, index_dir)
+        apis = spark.read.load(f"{data_dir}/api_docs.{input_format}", input_format, API_DOCS, mode="FAILFAST")
+        _postings(apis).write.parquet(f"{index}/postings")
+    postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings")
+
+    found = search_in_tiles(
+        Side(questions.select("hub", "question_id", "text").dropna(), "question_id", _TILE_QUESTIONS),
+        Side(postings, "api_id", _TILE_POSTINGS),
+        ["hub"],
+        lambda block, shard: _search_postings(block, shard, count),
+        "question_id bigint, api_id bigint, score double",
+    )
+    best_first = Window.partitionBy("question_id").orderBy(F.round("score", TIE_DECIMALS).desc(), F.desc("api_id"))
+    ranked = found.select("question_id", F.row_number().over(best_first).alias("rank"), "api_id", "score")
+    return ranked.where(F.col("rank") <= count)
+
+
+def _unit_vectors(rows: DataFrame, identity: Column) -> DataFrame:
+    """The embeddings that are finite and not all zero, scaled to length 1, in one `space` per hub and length."""
+    squares = F.transform("embedding", lambda item: item.cast("double") * item)
 
+    def scaled(squared_length: Column) -> Column:
+        usable = (squared_length > 0) & (squared_length < float("inf"))
+        return F.when(usable, F.array(F.transform("embedding", lambda item: item / F.sqrt(squared_length))))
 
-def cosine_top_apis(spark: SparkSession, data_dir: str, index_dir: str | None = None, count: int = 5) -> DataFrame:
-    """Retrieve the API records whose embeddings are nearest to each question's."""
-    return retrievers.by_cosine(*_catalog_and_questions(spark, data_dir), count, _index_folder(spark, index_dir))
+    unit_vector_if_any = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square, scaled)
+    space = F.concat_ws(" ", F.array_size("embedding").cast("string"), "hub")
+    return rows.select(space.alias("space"), identity.alias("id"), F.explode(unit_vector_if_any).alias("vector"))
+
+
+def _vector_index(apis: DataFrame, index_dir: str, cell_rows: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The members and cells of the index in `index_dir`, which is built and saved first if it is not there.
+
+    An index lets the lower id win a tie. Its ids are the inverted bits of `api_id`, so the greater one wins.
+    """
+    spark = apis.sparkSession
+    if saved := finished_versions(spark, index_dir, "cells"):
+        index = saved[max(saved)]
+    else:
+        index = new_version(spark, index_dir)
+        members, cells = build_index(_unit_vectors(apis, F.bitwise_not("api_id")), cell_rows, seed)
+        members.write.parquet(f"{index}/members")
+        cells.write.parquet(f"{index}/cells")
+    members = spark.read.schema(MEMBERS_SCHEMA).parquet(f"{index}/members")
+    return members, spark.read.schema(CELLS_SCHEMA).parquet(f"{index}/cells")
+
+
+def cosine_top_apis(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, count: int = 5, input_format: str = "parquet"
+) -> DataFrame:
+    """Retrieve the API records whose embeddings have the greatest cosine with each question's, exactly."""
+    apis = spark.read.load(f"{data_dir}/api_docs.{input_format}", input_format, API_DOCS, mode="FAILFAST")
+    questions = spark.read.load(f"{data_dir}/api_questions.{input_format}", input_format, API_QUESTIONS)
+
+    members, cells = _vector_index(apis, f"{index_dir or scratch_folder(spark)}/vectors", _EXACT_CELL_ROWS)
+    found = nearest_neighbours(_unit_vectors(questions, F.col("question_id")), members, cells, count, ["cosine"])
+    return found.select(
+        F.col("id").alias("question_id"),
+        "rank",
+        F.bitwise_not("neighbour").alias("api_id"),
+        (1 - F.col("distance")).alias("score"),
+    )
 
 
 def approx_top_apis(
-    spark: SparkSession, data_dir: str, index_dir: str | None = None, count: int = 5, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    count: int = 5,
+    input_format: str = "parquet",
+    seed: int = 42,
 ) -> DataFrame:
-    """Retrieve near API records by embedding, without comparing each question with the whole catalog."""
-    apis, questions = _catalog_and_questions(spark, data_dir)
-    return retrievers.by_approximate_cosine(apis, questions, count, _index_folder(spark, index_dir), seed)
+    """Retrieve at least 90% of what `cosine_top_apis` finds, comparing each question with a part of the catalog."""
+    apis = spark.read.load(f"{data_dir}/api_docs.{input_format}", input_format, API_DOCS, mode="FAILFAST")
+    questions = spark.read.load(f"{data_dir}/api_questions.{input_format}", input_format, API_QUESTIONS)
+
+    index_dir = f"{index_dir or scratch_folder(spark)}/cells-{seed}"
+    members, cells = _vector_index(apis, index_dir, _APPROXIMATE_CELL_ROWS, seed)
+    probes = _unit_vectors(questions, F.col("question_id"))
+    return approximate_neighbours(probes, members, cells, count, "cosine", TARGET_RECALL, seed).select(
+        F.col("id").alias("question_id"),
+        "rank",
+        F.bitwise_not("neighbour").alias("api_id"),
+        (1 - F.col("distance")).alias("score"),
+    )
 
 
 def retriever_hit_rate(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Compare keyword and vector retrieval by how often they find the API that a question was written for."""
-    index_dir = _index_folder(spark, index_dir)
-    hits = {"bm25": bm25_top_apis(spark, data_dir, index_dir), "cosine": cosine_top_apis(spark, data_dir, index_dir)}
-    return retrievers.hit_rates(hits, *_catalog_and_questions(spark, data_dir))
+    apis = spark.read.schema(API_DOCS).parquet(f"{data_dir}/api_docs.parquet")
+    questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
+
+    key = ["question_id", "api_id"]
+    by_keywords = bm25_top_apis(spark, data_dir, index_dir).select(*key, F.col("rank").alias("bm25"))
+    by_vector = cosine_top_apis(spark, data_dir, index_dir).select(*key, F.col("rank").alias("cosine"))
+    return (
+        questions.select("hub", *key)
+        .join(apis, "api_id", "left_semi")
+        .join(by_keywords.hint("merge"), key, "left")
+        .join(by_vector.hint("merge"), key, "left")
+        .unpivot("hub", ["bm25", "cosine"], "retriever", "rank")
+        .groupBy("hub", "retriever")
+        .agg(
+            F.count("*").alias("questions"),
+            F.count_if(F.col("rank") == 1).alias("hits_at_1"),
+            F.count("rank").alias("hits_at_5"),
+        )
+        .withColumn("rate_at_1", F.col("hits_at_1") / F.col("questions"))
+        .withColumn("rate_at_5", F.col("hits_at_5") / F.col("questions"))
+    )
 
 
 def build_retrieval_prompts(
@@ -68,50 +302,44 @@ def build_retrieval_prompts(
     index_dir: str | None = None,
     retriever: str = "bm25",
     count: int = 1,
+    input_format: str = "parquet",
 ) -> DataFrame:
-    """Write `prompts` that give each question the `count` best records, by bm25, cosine or approximate.
+    """Write `prompts` that give each question the instructions for its hub and the `count` best records.
 
-    With a `count` of 0, the prompts hold no reference documents and no index is needed.
+    `retriever` is bm25, cosine or approximate. With a `count` of 0, the prompts hold no records and no index
+    is needed.
     """
-    if retriever not in retrievers.RETRIEVERS:
-        raise ValueError(f"unknown retriever {retriever!r}; choose from {', '.join(retrievers.RETRIEVERS)}")
-    apis, questions = _catalog_and_questions(spark, data_dir)
-    retrieve = retrievers.RETRIEVERS[retriever]
-    hits = retrieve(apis, questions, count, _index_folder(spark, index_dir)) if count else None
-    with publishing(spark, out_dir, "prompts") as folder:
-        return export(catalog.retrieval_prompts(questions, hits, apis), f"{folder}/prompts", "jsonl")
-
+    retrievers = {"bm25": bm25_top_apis, "cosine": cosine_top_apis, "approximate": approx_top_apis}
+    if retriever not in retrievers:
+        raise ValueError(f"unknown retriever {retriever!r}; choose from {', '.join(retrievers)}")
+    reader = spark.read.format(input_format).option("mode", "FAILFAST")
+    apis = reader.schema(API_DOCS).load(f"{data_dir}/api_docs.{input_format}")
+    questions = reader.schema(API_QUESTIONS).load(f"{data_dir}/api_questions.{input_format}")
 
-def match_api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the call in each reply to a catalog API, telling correct, wrong-domain and invented calls apart."""
-    apis, questions = _catalog_and_questions(spark, data_dir)
-    return call_matching.match_calls(load(spark, data_dir, "api_responses"), questions, apis).drop("hub")
+    asked = questions.select("question_id", "hub", "text").where(F.col("text").isNotNull())
+    if count == 0:
+        asked = asked.withColumns({"api_id": F.lit(None).cast("bigint"), "docs_block": F.lit("")})
+    else:
+        retrieved = (
+            retrievers[retriever](spark, data_dir, index_dir, count, input_format)
+            .join(apis.select("api_id", "record"), "api_id")
+            .groupBy("question_id")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "api_id", "record"))).alias("docs"))
+        )
+        lines = F.transform("docs", lambda doc, number: F.format_string("\nAPI %d: %s", number, doc["record"]))
+        asked = asked.join(retrieved, "question_id", "left").withColumns(
+            {"api_id": F.get("docs.api_id", 0), "docs_block": F.concat_ws("", F.lit(DOCUMENTS_HEADING), lines)}
+        )
 
-
-def score_api_files(
-    spark: SparkSession, api_path: str, question_path: str, response_path: str, out_dir: str | None = None
-) -> DataFrame:
-    """Score API-call replies from three given files: accuracy and hallucination rate per model and hub.
-
-    Writes the `scores`, and as `problems` the responses that are unreadable or answer no known question.
-    """
-    apis = read_records(spark, api_path, TABLES["api_docs"])
-    questions = read_records(spark, question_path, TABLES["api_questions"])
-    responses, broken = read_tolerantly(spark, response_path, TABLES["api_responses"])
-    matched = materialize(call_matching.match_calls(responses, questions, apis))
-    unknown = responses.join(questions, "question_id", "left_anti")
-    problems = (
-        matched.where("outcome = 'unparsed'")
-        .selectExpr("response_id", "outcome AS problem")
-        .union(unknown.selectExpr("response_id", "'unknown_question'").distinct())
-        .unionByName(broken.selectExpr("'broken_line' AS problem", "line"), allowMissingColumns=True)
+    domain = string_at(parse_strictly("record"), "$.domain")
+    hub_domains = apis.groupBy("hub").agg(F.sort_array(F.collect_set(domain)).alias("domains"))
+    instructions = F.format_string(INSTRUCTIONS, "hub", F.array_join("domains", ", "))
+    prompts = (
+        asked.join(hub_domains, "hub", "left")
+        .withColumn("domains", F.coalesce("domains", F.array()))
+        .withColumn("prompt", F.concat("text", F.lit("\n"), instructions, "docs_block"))
+        .select("question_id", "hub", "api_id", "domains", "docs_block", "prompt")
     )
-    with publishing(spark, out_dir, "api-scores") as folder:
-        write_jsonl(problems, f"{folder}/problems.jsonl")
-        return export(call_matching.benchmark_scores(matched), f"{folder}/scores", "jsonl")
-
-
-def score_api_benchmark(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the API-call replies of a data folder, as `score_api_files` does."""
-    paths = (table_path(spark, data_dir, table) for table in ("api_docs", "api_questions", "api_responses"))
-    return score_api_files(spark, *paths, out_dir)
+    path = f"{new_version(spark, out_dir)}/prompts.jsonl"
+    prompts.write.json(path, ignoreNullFields=False)
+    return spark.read.schema(prompts.schema).json(path)

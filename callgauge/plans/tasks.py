@@ -1,63 +1,464 @@
-"""Jobs that describe the task table and derive features from it."""
+"""Jobs that describe the task table, derive features from it, and make such a table from raw test cases.
 
-from pyspark.sql import DataFrame, SparkSession
+A task is a request with the tools on offer for it. Its label, `can_answer`, is 1 if one of the tools fits and
+0 if the agent should refuse.
+"""
 
-from callgauge.operators.study import case_features, profiling, task_features
-from callgauge.operators.study.matrix import SPLIT_SEED, with_split
-from callgauge.sources.readers import load, load_spread
-from callgauge.sources.writers import export, publishing
+from collections.abc import Iterator, Mapping
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from callgauge.functions.json_values import DICT, LIST, parse_strictly, string_at
+from callgauge.operators.ranking import exact_quantiles, with_ranks, with_running_total
+from callgauge.plans.function_docs import JSON_SCHEMA_TYPES
+from callgauge.sources.folders import ensure_checkpoint_dir, new_version
+from callgauge.sources.schemas import AGENT_TASKS, EVAL_CASES
+
+LABEL = "can_answer"
+
+# The scores that describe a task's situation, and the names of their standardised forms.
+SITUATION_AXES = {"semantic_match": "z_match", "tool_load": "z_tool_load", "risk": "z_risk"}
+
+# The task columns that are averaged over the tasks in which a tool is offered, by the name of the mean.
+TOOL_MEANS = {
+    "answer_rate": LABEL,
+    "avg_co_available_tools": "num_available_tools",
+    "avg_query_word_count": "query_word_count",
+    "avg_total_params": "total_params",
+    "avg_required_params": "total_required_params",
+    "live_rate": "is_live_benchmark",
+}
+
+# The type tags of parameters that take a collection.
+STRUCTURED_TAGS = ["array", "tuple", "dict", "Array", "ArrayList", "HashMap"]
+
+# The word lists behind the lexicon features.
+ASPECTS = {
+    "code": "code python java javascript sql json api script program compile repository debug",
+    "finance": "money price pay payment bank stock loan invoice budget currency tax account card buy sell",
+    "food": "food recipe restaurant meal cook ingredient menu drink",
+    "health": "health doctor patient medicine symptom calorie fitness hospital",
+    "home": "home house room light lamp door heating thermostat kitchen garden",
+    "language": "text translate language summarize sentence word sentiment grammar",
+    "math": "math calculate sum average area equation number probability integral convert",
+    "media": "music song movie video play album artist sound audio",
+    "messaging": "message email mail send chat post notify reply",
+    "travel": "travel flight hotel trip route ticket book city airport train",
+    "vision": "image photo picture camera detect color face",
+    "weather": "weather temperature rain forecast wind snow humidity",
+}
+RISKY_ACTIONS = "send book buy delete update remove cancel pay transfer post execute"
+ACTIONS = f"get search find list calculate convert create add set check compare {RISKY_ACTIONS}"
+SEQUENCE_WORDS = "also then first second next after afterwards finally additionally"
+SIGNALS = {
+    "query_code_signal": "python sql json api token code script query http",
+    "query_temporal_signal": "today tomorrow yesterday meeting calendar deadline schedule date hour week",
+    "query_sensitive_data_signal": "account password token payment card passport salary secret",
+}
+
+
+def _share(part: Column | str, whole: Column | str) -> Column:
+    """All ratios among the task features are 0 for a zero divisor."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+# A first look at the table
 
 
 def profile_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the task table, overall and by label."""
-    return profiling.profile(load_spread(spark, data_dir, "agent_tasks"))
+    """Profile every column, for all tasks and per label: counts, moments, exact quartiles and the top value.
+
+    All statistics come from one table that counts each distinct value of each column.
+    """
+    ensure_checkpoint_dir(spark)
+    tasks = spark.read.schema(AGENT_TASKS).parquet(f"{data_dir}/agent_tasks.parquet")
 
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            (F.lit(None) if dtype == "string" else F.col(name)).cast("double").alias("value"),
+            (F.col(name) if dtype == "string" else F.lit(None)).cast("string").alias("text"),
+        )
+        for name, dtype in tasks.dtypes
+    ]
+    key, value, text, count = ["subset", "column_name"], F.col("value"), F.col("text"), F.col("count")
+    counts = (
+        tasks.select(LABEL, F.inline(F.array(*cells)))
+        .withColumn("subset", F.explode(F.array(F.lit("all"), F.col(LABEL).cast("string"))))
+        .groupBy(*key, "value", "text")
+        .count()
+        .checkpoint()
+    )
 
-def task_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    filled = value.isNotNull() | text.isNotNull()
+    totals = counts.groupBy(*key).agg(
+        F.sum(F.when(filled, count).otherwise(0)).alias("filled"),
+        F.sum(F.when(filled, 0).otherwise(count)).alias("nulls"),
+        F.count_if(filled).alias("distinct_values"),
+        (F.sum(value * count) / F.sum(F.when(value.isNotNull(), count))).alias("mean"),
+        F.min(value).alias("minimum"),
+        F.max(value).alias("maximum"),
+        F.min(F.when(text.isNotNull(), F.struct(-count, text)))["text"].alias("top_value"),
+        F.max(F.when(text.isNotNull(), count)).alias("top_count"),
+    )
+    numbers = counts.where(value.isNotNull())
+    variance = F.try_divide(F.sum(count * F.pow(value - F.col("mean"), 2)), F.sum(count) - 1)
+    spreads = numbers.join(totals, key).groupBy(*key).agg(F.sqrt(variance).alias("std"))
+    quartiles = exact_quantiles(numbers, key, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    statistics = ["mean", "std", "minimum", "q1", "median", "q3", "maximum"]
+    return (
+        totals.join(spreads, key, "left")
+        .join(quartiles, key, "left")
+        .select(*key, "filled", "nulls", "distinct_values", *statistics, "top_value", "top_count")
+    )
+
+
+def task_crosstabs(spark: SparkSession, data_dir: str, top_aspects: int = 12) -> DataFrame:
     """Cross the label with live share, domain, complexity, aspect coverage and the most common aspects."""
-    return profiling.crosstabs(load(spark, data_dir, "agent_tasks"))
+    tasks = spark.read.schema(AGENT_TASKS).parquet(f"{data_dir}/agent_tasks.parquet")
+
+    coverage = F.col("aspect_coverage_ratio")
+    coverage_bin = (
+        F.when(coverage <= -0.01, None)
+        .when(coverage <= 0, "0")
+        .when(coverage <= 0.5, "(0, 0.5]")
+        .when(coverage <= 1, "(0.5, 1]")
+    )
+    aspects = ["query_aspects", "tool_aspects"]
+    dimensions = ["is_live_benchmark", "task_domain", "task_complexity", *aspects, "coverage_bin"]
+    counts = (
+        tasks.withColumn("is_live_benchmark", F.col("is_live_benchmark").cast("string"))
+        .withColumn("coverage_bin", coverage_bin)
+        .unpivot(LABEL, dimensions, "dimension", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("dimension", "value")
+        .agg(
+            F.count("*").alias("tasks"),
+            F.count_if(F.col(LABEL) == 0).alias("refused"),
+            F.count_if(F.col(LABEL) == 1).alias("answerable"),
+        )
+        .withColumn("answer_rate", F.col("answerable") / F.col("tasks"))
+    )
+    ranked = with_ranks(counts, ["dimension"], "int", rank=[F.desc("tasks"), "value"])
+    return ranked.where(~F.col("dimension").isin(aspects) | (F.col("rank") <= top_aspects))
 
 
 def task_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the correlation matrix of the numeric task columns."""
-    return profiling.correlations(load(spark, data_dir, "agent_tasks"))
+    """Give the Pearson correlation of every ordered pair of numeric columns, over the tasks that have both."""
+    tasks = spark.read.schema(AGENT_TASKS).parquet(f"{data_dir}/agent_tasks.parquet")
 
+    names = [name for name, dtype in tasks.dtypes if dtype != "string"]
+    means = tasks.agg(*map(F.avg, names)).first()
+    centred = tasks.select(*((F.col(name) - (mean or 0.0)).alias(name) for name, mean in zip(names, means)))
 
-def tasks_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive labelled task rows with structural features from raw test cases."""
-    return case_features.structure_features(load_spread(spark, data_dir, "eval_cases"))
+    def sums_per_pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Matrix products give all pairs' sums at once. Entry (a, b) covers column a on the rows that have b."""
+        for batch in batches:
+            present, values = batch.notna().to_numpy(float), batch.fillna(0).to_numpy()
+            subsets = [batch[batch[name].notna()] if batch[name].hasnans else None for name in names]
+            lowest, highest = batch.min(), batch.max()
+            matrices = {
+                "sum": values.T @ present,
+                "squares": (values**2).T @ present,
+                "low": np.array([lowest if rows is None else rows.min() for rows in subsets]).T,
+                "high": np.array([highest if rows is None else rows.max() for rows in subsets]).T,
+            }
+            yield pd.DataFrame(
+                {
+                    "column_a": np.repeat(names, len(names)),
+                    "column_b": np.tile(names, len(names)),
+                    "tasks": (present.T @ present).ravel().astype("int64"),
+                    "products": (values.T @ values).ravel(),
+                    **{f"{name}_a": matrix.ravel() for name, matrix in matrices.items()},
+                    **{f"{name}_b": matrix.T.ravel() for name, matrix in matrices.items()},
+                }
+            )
 
+    def spread(side: str) -> Column:
+        varies = F.min(f"low_{side}") < F.max(f"high_{side}")
+        return F.when(varies, F.sum(f"squares_{side}") - F.pow(F.sum(f"sum_{side}"), 2) / F.sum("tasks"))
 
-def task_lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive topic, action, risk, intent, specificity and rigidity features of raw test cases from word lists."""
-    return case_features.lexicon_features(load_spread(spark, data_dir, "eval_cases"))
+    schema = """column_a string, column_b string, tasks bigint, products double,
+        sum_a double, squares_a double, low_a double, high_a double,
+        sum_b double, squares_b double, low_b double, high_b double"""
+    co_spread = F.sum("products") - F.try_divide(F.sum("sum_a") * F.sum("sum_b"), F.sum("tasks"))
+    correlation = F.try_divide(co_spread, F.sqrt(spread("a") * spread("b")))
+    bounded = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    return (
+        centred.mapInPandas(sums_per_pair, schema)
+        .groupBy("column_a", "column_b")
+        .agg(F.sum("tasks").alias("tasks"), bounded.alias("correlation"))
+    )
 
 
-def task_table_from_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn raw test cases into a whole `agent_tasks` table, so that the refusal study can run on any test set."""
-    with publishing(spark, out_dir, "task-table") as folder:
-        return export(case_features.task_table(load_spread(spark, data_dir, "eval_cases")), f"{folder}/agent_tasks")
+# Features of tasks and of tools
+
+
+def _tool_list() -> Column:
+    """The distinct names in `tool_names`, trimmed and without empty ones."""
+    names = F.coalesce("tool_names", F.lit(""))
+    return F.array_distinct(F.regexp_extract_all(names, F.lit(r"(?U)[^|\s](?:[^|]*[^|\s])?"), 0))
+
+
+def long_query_threshold(tasks: DataFrame) -> float:
+    """The exact upper quartile of the queries' word counts, above which a query counts as long."""
+    counts = tasks.groupBy(F.col("query_word_count").alias("value")).count()
+    return exact_quantiles(counts, [], {"q3": 0.75}).first().q3 or 0.0
+
+
+def engineered_features(long_query_words: float) -> dict[str, Column]:
+    """The 14 engineered features of a task, by name."""
+
+    def in_query(pattern: str) -> Column:
+        return F.regexp_count("query", F.lit(pattern))
+
+    tool_prefixes = F.array_distinct(F.transform(_tool_list(), lambda name: F.substring_index(name, ".", 1)))
+    token_starts = F.lit("(?<![A-Za-z0-9])[A-Za-z0-9]|(?<=[a-z])[A-Z]")
+    return {
+        "required_params_ratio": _share("total_required_params", "total_params"),
+        "avg_params_per_tool": _share("total_params", "num_available_tools"),
+        "query_avg_word_length": _share(in_query("[A-Za-z0-9']"), in_query("[A-Za-z0-9']+")),
+        "query_mentions_number": F.col("query").rlike("[0-9]").cast("int"),
+        "tool_name_diversity": F.array_size(tool_prefixes),
+        "query_has_question": F.col("query").contains("?").cast("int"),
+        "query_uppercase_ratio": _share(in_query("(?<![A-Za-z])[A-Z]{2,}+(?![a-z])"), in_query("[A-Za-z]+")),
+        "log_total_params": F.log1p("total_params"),
+        "no_available_tools_flag": (F.col("num_available_tools") == 0).cast("int"),
+        "required_params_per_tool": _share("total_required_params", "num_available_tools"),
+        "quoted_string_count": (F.floor(in_query("'") / 2) + F.floor(in_query('"') / 2)).cast("int"),
+        "long_query_flag": (F.col("query_word_count") > long_query_words).cast("int"),
+        "tool_desc_per_tool": _share("tool_description_total_length", "num_available_tools"),
+        "tool_name_token_count": F.regexp_count(F.coalesce("tool_names", F.lit("")), token_starts),
+    }
 
 
 def engineer_task_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 14 engineered features of every task."""
-    tasks = load(spark, data_dir, "agent_tasks")
-    features = task_features.engineered_features(task_features.long_query_threshold(tasks))
+    tasks = spark.read.schema(AGENT_TASKS).parquet(f"{data_dir}/agent_tasks.parquet")
+    features = engineered_features(long_query_threshold(tasks))
     return tasks.withColumns(features).select("task_uid", *features)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+def with_split(tasks: DataFrame, seed: int = 42) -> DataFrame:
+    """Add `split`: 80% train, 10% validation and 10% test within each label, in the order of a hash of the id."""
+    shuffled = tasks.withColumn("digest", F.md5(F.concat(F.lit(f"{seed}:"), "task_uid")))
+    tenths, total = F.col("so_far") * 10, F.col("total")
+    split = F.when(tenths <= total * 8, "train").when(tenths <= total * 9, "validation").otherwise("test")
+    placed = with_running_total(shuffled, F.lit(1), ["digest", "task_uid"], [LABEL])
+    return placed.select(*tasks.columns, split.alias("split"))
+
+
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Split the tasks 80/10/10 into train, validation and test, repeatably and with equal label shares."""
-    return with_split(load(spark, data_dir, "agent_tasks").select("task_uid", profiling.LABEL), seed)
+    tasks = spark.read.schema(AGENT_TASKS).parquet(f"{data_dir}/agent_tasks.parquet")
+    return with_split(tasks.select("task_uid", LABEL), seed)
+
+
+def with_z_scores(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Add each column, under its new name, as standard deviations from its mean; 0 if it is constant."""
+    moments = rows.agg(
+        *(F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in names)
+    ).first()
+    return rows.withColumns(
+        {
+            new_name: (F.col(name) - mean) / std if std else F.lit(0.0)
+            for (name, new_name), (mean, std) in zip(names.items(), moments)
+        }
+    )
+
+
+def with_situation_scores(tasks: DataFrame) -> DataFrame:
+    """Add four readable scores to each task, and the standardised axes on which tasks are clustered."""
+
+    def clipped(name: str, top: float) -> Column:
+        return F.least(F.greatest(name, F.lit(0.0)), F.lit(top))
+
+    def damped(count: Column | str) -> Column:
+        return F.log1p(F.greatest(count, F.lit(0)))
+
+    parts = {
+        "semantic_match": [
+            F.col("aspect_coverage_ratio"),
+            clipped("query_tool_token_jaccard", 0.4) / 0.4,
+            clipped("query_tool_action_overlap", 2) / 2,
+        ],
+        "tool_load": [damped("num_available_tools"), damped("total_params"), damped("total_required_params")],
+        "risk": [
+            damped("risky_tool_action_count"),
+            F.col("query_sensitive_data_signal"),
+            F.col("query_code_signal"),
+            F.col("query_temporal_signal"),
+        ],
+        "query_load": [
+            damped(clipped("query_word_count", 200)),
+            damped("query_multi_intent_score"),
+            damped(clipped("query_specificity_score", 20)),
+        ],
+    }
+    scored = tasks.withColumns({name: sum(terms) / len(terms) for name, terms in parts.items()})
+    return with_z_scores(scored, SITUATION_AXES)
 
 
 def situation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each task by four readable scores, three of them also standardised for clustering."""
-    axes = task_features.SITUATION_AXES
-    scored = task_features.with_situation_scores(load(spark, data_dir, "agent_tasks"))
-    return scored.select("task_uid", *axes, "query_load", *axes.values())
+    tasks = spark.read.schema(AGENT_TASKS).parquet(f"{data_dir}/agent_tasks.parquet")
+    return with_situation_scores(tasks).select("task_uid", *SITUATION_AXES, "query_load", *SITUATION_AXES.values())
 
 
 def tool_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each tool by its usage and by the kind of tasks that it is offered in."""
-    return task_features.tool_table(load(spark, data_dir, "agent_tasks"))
+    """Describe each tool: in how many tasks it is offered, and what those tasks are like."""
+    tasks = spark.read.schema(AGENT_TASKS).parquet(f"{data_dir}/agent_tasks.parquet")
+
+    params = F.col("avg_total_params")
+    return (
+        tasks.withColumn("tool_name", F.explode(_tool_list()))
+        .groupBy("tool_name")
+        .agg(F.count("*").alias("n_tasks"), *(F.avg(column).alias(name) for name, column in TOOL_MEANS.items()))
+        .select(
+            "tool_name",
+            F.substring_index("tool_name", ".", 1).alias("tool_prefix"),
+            "n_tasks",
+            *TOOL_MEANS,
+            F.log1p("n_tasks").alias("log_n_tasks"),
+            F.log1p(params).alias("log_avg_total_params"),
+            F.when(params > 0, F.col("avg_required_params") / params).otherwise(0.0).alias("required_param_share"),
+        )
+    )
+
+
+# Tasks from raw test cases
+
+
+def _tokens(text: Column | str) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0), lambda token: F.lower(token))
+
+
+def _strings_at(values: str, path: str) -> Column:
+    return F.array_compact(F.transform(values, lambda value: string_at(value, path)))
+
+
+def _take_apart(cases: DataFrame) -> DataFrame:
+    """The cases that have an array of function documents, with their query, tool names, parameters and tokens."""
+    asked = F.filter(F.coalesce(F.get("question", 0), F.array()), lambda message: message["role"] == "user")
+    properties = F.transform("docs", lambda doc: F.map_values(F.try_variant_get(doc, "$.parameters.properties", DICT)))
+    required = F.transform("docs", lambda doc: F.try_variant_get(doc, "$.parameters.required", LIST))
+    # Exploding drops the unreadable cases; a filter would have Spark parse every case twice.
+    return (
+        cases.withColumn("docs", F.explode(F.array_compact(F.array(parse_strictly("function_docs", LIST)))))
+        .withColumns(
+            {
+                "query": F.array_join(asked["content"], " "),
+                "tool_names": F.array_join(_strings_at("docs", "$.name"), "|"),
+                "params": F.flatten(F.array_compact(properties)),
+                "required": F.flatten(F.array_compact(required)),
+            }
+        )
+        .withColumns(
+            {
+                "query_tokens": _tokens("query"),
+                "tool_tokens": _tokens("tool_names"),
+                "name_words": _tokens(F.regexp_replace("tool_names", "(?<=[a-z])(?=[A-Z])", " ")),
+                "tags": _strings_at("params", "$.type"),
+                "described": _strings_at("params", "$.description"),
+            }
+        )
+    )
+
+
+def _structure_features() -> dict[str, Column]:
+    """The label of a case that has been taken apart, and its counts and token overlaps."""
+    size = F.array_size
+    structured = F.filter("tags", lambda tag: tag.isin(STRUCTURED_TAGS))
+    shared, either = F.array_intersect("query_tokens", "tool_tokens"), F.array_union("query_tokens", "tool_tokens")
+    return {
+        LABEL: (~F.col("dataset").contains("irrelevance")).cast("int"),
+        "is_live_benchmark": F.col("dataset").contains("live").cast("int"),
+        "query": F.col("query"),
+        "tool_names": F.col("tool_names"),
+        "num_available_tools": size("docs"),
+        "query_word_count": F.regexp_count("query", F.lit(r"\S+")),
+        "total_params": size("params"),
+        "total_required_params": size("required"),
+        "structured_param_ratio": _share(size(structured), size("params")),
+        "tool_description_total_length": F.length(F.array_join(_strings_at("docs", "$.description"), "")),
+        "avg_param_description_length": F.try_divide(F.length(F.array_join("described", "")), size("described")),
+        "query_unique_token_ratio": _share(size(F.array_distinct("query_tokens")), size("query_tokens")),
+        "query_tool_token_jaccard": _share(size(shared), size(either)),
+    }
+
+
+def _aspects() -> dict[str, Column]:
+    """The topics that a case's query has `asked` about, and those that its tool names have `offered`."""
+
+    def topics(tokens: str) -> Column:
+        found = (F.when(F.arrays_overlap(tokens, F.lit(words.split())), topic) for topic, words in ASPECTS.items())
+        return F.array_compact(F.array(*found))
+
+    return {"asked": topics("query_tokens"), "offered": topics("name_words")}
+
+
+def _lexicon_features() -> dict[str, Column]:
+    """What the words of a case with `_aspects` say about its topics, actions, risk and strictness."""
+    size = F.array_size
+    covered = F.array_intersect("asked", "offered")
+    actions = F.filter("name_words", lambda word: word.isin(ACTIONS.split()))
+    steps = size(F.filter("query_tokens", lambda word: word.isin(SEQUENCE_WORDS.split())))
+    effort = size("docs") + size("params") / 4 + F.regexp_count("query", F.lit(r"\S+")) / 25 + steps
+    quotations = F.regexp_count("query", F.lit(r""""[^"]+"|(?<!\w)'[^']+'(?!\w)"""))
+    specific_tokens = size(F.filter("query_tokens", lambda token: token.rlike(r"\d") | (F.length(token) >= 10)))
+    schema_types = F.create_map(*map(F.lit, chain(*JSON_SCHEMA_TYPES.items())))
+    type_families = F.array_distinct(F.transform("tags", lambda tag: F.coalesce(schema_types[tag], F.lit("string"))))
+    enums = size(F.filter("params", lambda param: F.try_variant_get(param, "$.enum", "variant").isNotNull()))
+    return {
+        "task_complexity": F.when(effort < 3, "low").when(effort < 7, "medium").otherwise("high"),
+        "task_domain": F.coalesce(F.get(F.concat(covered, "asked", "offered"), 0), F.lit("other")),
+        "query_aspects": F.when(size("asked") == 0, "none").otherwise(F.array_join("asked", "|")),
+        "tool_aspects": F.when(size("offered") == 0, "none").otherwise(F.array_join("offered", "|")),
+        "query_aspect_count": size("asked"),
+        "tool_aspect_count": size("offered"),
+        "aspect_overlap_count": size(covered),
+        "aspect_coverage_ratio": _share(size(covered), size("asked")),
+        "aspect_mismatch_count": size(F.array_except("asked", "offered")),
+        "query_tool_action_overlap": size(F.array_intersect(actions, "query_tokens")),
+        "tool_action_verb_count": size(actions),
+        "risky_tool_action_count": size(F.filter("name_words", lambda word: word.isin(RISKY_ACTIONS.split()))),
+        "query_multi_intent_score": steps,
+        "query_specificity_score": quotations + specific_tokens,
+        **{name: F.arrays_overlap("query_tokens", F.lit(words.split())).cast("int") for name, words in SIGNALS.items()},
+        "param_type_diversity": size(type_families),
+        "schema_rigidity_score": _share(size("required") + 2 * enums, size("params")),
+    }
+
+
+def tasks_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive one labelled task with structural features from every test case that has function documents."""
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    features = _structure_features()
+    return _take_apart(cases).withColumns(features).select("case_id", *features)
+
+
+def task_lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive topic, action, risk, intent, specificity and rigidity features of test cases from word lists."""
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    features = _lexicon_features()
+    return _take_apart(cases).withColumns(_aspects()).withColumns(features).select("case_id", *features)
+
+
+def task_table_from_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn raw test cases into a whole `agent_tasks` table, so that the refusal study can run on any test set."""
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+
+    tasks = (
+        _take_apart(cases)
+        .withColumns(_aspects())
+        .withColumns({"task_uid": F.col("case_id"), **_structure_features(), **_lexicon_features()})
+        .select(*StructType.fromDDL(AGENT_TASKS).names)
+    )
+    path = f"{new_version(spark, out_dir)}/agent_tasks.parquet"
+    tasks.write.parquet(path)
+    return spark.read.schema(AGENT_TASKS).parquet(path)

@@ -1,112 +1,311 @@
-"""Jobs that check the test set and prepare it for a run."""
+"""Jobs that turn test cases into what an inference run needs: entries, their tools and their messages.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+A case is one line of a dataset. An entry is a case run under one category, and is what a model replies to.
+Most cases give one entry. Web-search and memory cases give one per variant, and the cases picked for the
+prompt-format test give 26 more.
+"""
 
-from callgauge.functions import prompt_formats
-from callgauge.functions.arrays import or_empty
-from callgauge.operators.testset import catalog, conversations, entries, lint, rewrites, toolkits
-from callgauge.session import materialize
-from callgauge.sources.readers import load, load_spread, read_records
-from callgauge.sources.writers import export, publishing, write_jsonl
+from collections.abc import Sequence
+from itertools import product
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def lint_function_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every Python function document against the format rules.
+from callgauge.functions.json_values import parse_strictly, string_at
+from callgauge.sources.folders import ensure_checkpoint_dir, new_version
+from callgauge.sources.schemas import EVAL_CASES, TOOLKIT_DOCS
 
-    Returns one row per case, document, parameter path and broken rule. Writes these `findings` with a
-    message each, and the `flagged_cases`.
-    """
-    with publishing(spark, out_dir, "lint") as folder:
-        findings = lint.lint_documents(load_spread(spark, data_dir, "eval_cases"))
-        findings = export(findings, f"{folder}/findings", "jsonl")
-        write_jsonl(findings.select("case_id").distinct(), f"{folder}/flagged_cases.jsonl")
-    return findings.drop("message")
+FORMAT_CATEGORY = "format_sensitivity"
 
+# Patterns for the categories that are judged by a final chat message, and for all that have several steps.
+AGENTIC = "web_search|memory"
+CONVERSATIONAL = "multi_turn|web_search|memory"
 
-def fix_reserved_params(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rename parameters that are Python keywords, in documents and accepted answers alike.
+# The datasets that are run under several categories.
+VARIANTS = {
+    "web_search": ["web_search_base", "web_search_no_snippet"],
+    "memory": ["memory_kv", "memory_vector", "memory_rec_sum"],
+    "memory_prereq": ["memory_kv_prereq", "memory_vector_prereq", "memory_rec_sum_prereq"],
+}
 
-    Returns one row per renaming. Writes all `eval_cases` by dataset, corrected or not, and the ids of the
-    `changed_cases`.
-    """
-    cases = materialize(rewrites.rename_reserved_parameters(load_spread(spark, data_dir, "eval_cases")))
-    with publishing(spark, out_dir, "reserved-names") as folder:
-        write_jsonl(cases.drop("changes"), f"{folder}/eval_cases.jsonl", "dataset", order=["line_no"])
-        write_jsonl(cases.where("size(changes) > 0").select("case_id"), f"{folder}/changed_cases.jsonl")
-    return cases.select("case_id", F.inline("changes"))
+# The settings of a prompt format, with their values.
+FORMAT_SETTINGS = {
+    "ret_fmt": ("python", "json", "verbose_xml", "concise_xml"),
+    "tool_call_tag": ("True", "False"),
+    "func_doc_fmt": ("python", "xml", "json"),
+    "prompt_fmt": ("plaintext", "markdown"),
+    "style": ("classic", "experimental"),
+}
 
+# Every combination of the first three settings, then one format for each variation of the last two.
+FORMAT_CONFIGS = [
+    "&".join(f"{name}={value}" for name, value in zip(FORMAT_SETTINGS, values))
+    for values in (
+        *product(*list(FORMAT_SETTINGS.values())[:3], ["plaintext"], ["classic"]),
+        ("python", "False", "json", "markdown", "classic"),
+        ("python", "False", "json", "plaintext", "experimental"),
+    )
+]
 
-def _publish_documents(rewritten: DataFrame, out_dir: str | None, label: str) -> DataFrame:
-    """Write the rewritten documents of each case, and return one row per change."""
-    cases = materialize(rewritten.select("case_id", "function_docs", "changes"))
-    with publishing(cases.sparkSession, out_dir, label) as folder:
-        write_jsonl(cases.drop("changes"), f"{folder}/function_docs.jsonl")
-    return cases.select("case_id", F.inline("changes"))
+ANSWER_FORMAT_MESSAGE = (
+    "End with one message of the form {'answer': ..., 'context': ...}, holding a short, exact answer and a "
+    "sentence on how you found it. If you cannot find the answer, say so in both fields."
+)
 
 
-def _documented_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "eval_cases").where("function_docs IS NOT NULL")
+def list_entries(cases: DataFrame, formats: bool = True) -> DataFrame:
+    """Each case once per entry, with its `entry_id`, `category` and `entry_index` within the category.
 
+    `config` names the prompt format of an entry of the format test; those are left out unless `formats`.
+    """
+    dataset, case_id = F.col("dataset"), F.col("case_id")
+    categories = F.coalesce(
+        *(F.when(dataset == name, F.lit(variants)) for name, variants in VARIANTS.items()), F.array(dataset)
+    )
+    is_picked = F.col("format_pos").isNotNull() & F.lit(formats)
+    format_count = F.when(is_picked, len(FORMAT_CONFIGS)).otherwise(0)
+    variants = F.concat(F.array_repeat(F.lit(FORMAT_CATEGORY), format_count), categories)
 
-def add_language_hints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Name the language in each function document, and present Java and JavaScript parameters as strings.
+    is_format = F.col("variant_no") < format_count
+    format_index = F.col("format_pos") * len(FORMAT_CONFIGS) + F.col("variant_no")
+    entry_id = (
+        F.when(is_format, F.concat_ws(":", F.concat_ws("_", "category", "entry_index"), "config", case_id))
+        .when(case_id.startswith(dataset), F.concat("category", F.substr(case_id, F.length(dataset) + 1)))
+        .otherwise(case_id)
+    )
+    return (
+        cases.select("*", F.posexplode(variants).alias("variant_no", "category"))
+        .withColumn("config", F.when(is_format, F.get(F.lit(FORMAT_CONFIGS), "variant_no")))
+        .withColumn("entry_index", F.when(is_format, format_index).otherwise(F.col("line_no")))
+        .withColumn("entry_id", entry_id)
+        .drop("variant_no")
+    )
 
-    Returns one row per top-level parameter, and writes the rewritten `function_docs`.
-    """
-    documents = _publish_documents(rewrites.add_hints(_documented_cases(spark, data_dir)), out_dir, "hints")
-    parameters = documents.select("*", F.inline("parameters"))
-    return parameters.select("case_id", "func_no", "param", "function_description", "type", "description")
+
+def category_in_id(entry_id: Column | str) -> Column:
+    """The category that an entry id spells out: its head up to any colon, less the trailing index."""
+    name = F.regexp_extract(entry_id, r"\A([^:]*)_", 1)
+    return F.when(name != "", name).otherwise("unknown")
 
 
-def remap_schema_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Translate the type tags of function documents to JSON Schema, through nested properties and items.
+def with_dependencies(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add `depends_on`: the prerequisites among `entries` that must fill the memory store first, in order.
 
-    Returns one row per translated node, and writes the translated `function_docs` with their nesting.
+    Those share the entry's scenario, backend and `by` columns. Entries outside any chain bypass the join,
+    where their null scenario would be one huge key.
     """
-    return _publish_documents(rewrites.to_json_schema(_documented_cases(spark, data_dir)), out_dir, "json-schema")
+    in_chain = F.col("dataset").isin("memory", "memory_prereq") & F.col("scenario").isNotNull()
+    linked = entries.where(in_chain).withColumn("backend", F.replace("category", F.lit("_prereq")))
+    key = [*by, "scenario", "backend"]
+    place = F.struct("line_no", "case_id", "entry_id")
+    chains = (
+        linked.where(F.col("dataset") == "memory_prereq")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(place)).alias("chain"))
+    )
+    earlier = F.filter(F.coalesce("chain", F.array()), lambda link: (F.col("dataset") == "memory") | (link < place))
+    dependent = linked.join(chains, key, "left").select(*entries.columns, earlier["entry_id"].alias("depends_on"))
+    return dependent.unionByName(entries.where(~in_chain).withColumn("depends_on", F.array()))
+
+
+def _tool_classes() -> Column:
+    """The tool classes of an entry: its backend's for memory entries, else those of the case."""
+    memory_class = F.regexp_replace(F.replace("category", F.lit("_prereq")), "^memory_", "MemoryAPI_")
+    uses_memory = F.col("dataset").isin("memory", "memory_prereq")
+    return F.when(uses_memory, F.array(memory_class)).otherwise(F.col("involved_classes"))
 
 
-def expand_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def expand_entries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, input_format: str = "parquet"
+) -> DataFrame:
     """Expand the cases into runnable entries: web-search variants, memory backends, prerequisite chains.
 
-    Writes the `entries` by category, with their messages and accepted answers, and returns an outline of each.
+    Web-search and memory entries start with a system message that fixes the form of the answer. Writes the
+    `entries` by category, with their messages and accepted answers, and returns an outline of each.
     """
-    runnable = entries.runnable_entries(load(spark, data_dir, "eval_cases"))
-    with publishing(spark, out_dir, "entries") as folder:
-        write_jsonl(runnable, f"{folder}/entries.jsonl", "category", order=["entry_id"])
-    return read_records(spark, f"{folder}/entries.jsonl", runnable.schema).select(
-        "entry_id", "case_id", "category", "show_snippet", "classes", "depends_on",
-        or_empty(F.get("question", 0)["role"]).alias("first_roles"),
+    cases = spark.read.load(f"{data_dir}/eval_cases.{input_format}", input_format, EVAL_CASES, mode="FAILFAST")
+
+    dataset, question = F.col("dataset"), F.col("question")
+    system_message = F.struct(F.lit("system").alias("role"), F.lit(ANSWER_FORMAT_MESSAGE).alias("content"))
+    first_turn = F.concat(F.array(system_message), F.coalesce(F.get(question, 0), F.array()))
+    instructed = F.concat(F.array(first_turn), F.slice(question, 2, F.array_size(question)))
+    entries = list_entries(cases, formats=False).withColumns(
+        {
+            "show_snippet": F.when(dataset == "web_search", F.col("category") == "web_search_base"),
+            "classes": _tool_classes(),
+            "question": F.when(dataset.isin("web_search", "memory"), instructed).otherwise(question),
+        }
     )
+    outline = ["entry_id", "case_id", "category", "show_snippet", "classes", "depends_on"]
+    runnable = with_dependencies(entries).select(*outline, "question", "function_docs", "accepted")
+
+    # Ranges gather a category's rows into few files, yet split a category that is too large for one task.
+    path = f"{new_version(spark, out_dir)}/entries.jsonl"
+    runnable.repartitionByRange("category", "entry_id").write.partitionBy("category").json(path, ignoreNullFields=False)
+    first_roles = F.coalesce(F.get(question, 0)["role"], F.array())
+    return spark.read.schema(runnable.schema).json(path).select(*outline, first_roles.alias("first_roles"))
+
+
+def _format_settings(config: Column) -> list[Column]:
+    values = {name: F.regexp_extract(config, rf"(?:^|&){name}=(\w+)", 1) for name in FORMAT_SETTINGS}
+    values["tool_call_tag"] = values["tool_call_tag"] == "True"
+    return [value.alias(name) for name, value in values.items()]
 
 
 def format_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each case picked for the format test under all 26 prompt formats, with its accepted answers."""
-    settings = (prompt_formats.setting("config", name).alias(name) for name in prompt_formats.SETTINGS)
-    grid = entries.format_entries(load(spark, data_dir, "eval_cases"))
-    return grid.select("entry_id", "case_id", "entry_index", "config", *settings, "accepted")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    return (
+        list_entries(cases.where(F.col("format_pos").isNotNull()))
+        .where(F.col("config").isNotNull())
+        .select("entry_id", "case_id", "entry_index", "config", *_format_settings(F.col("config")), "accepted")
+    )
+
+
+def parse_format_entry_id(entry_id: Column) -> Column:
+    """A struct with the `entry_index`, `case_id` and five settings of a format entry. A malformed id fails."""
+    settings = "&".join(f"{name}=(?:{'|'.join(values)})" for name, values in FORMAT_SETTINGS.items())
+    pattern = rf"\A{FORMAT_CATEGORY}_(-?\d+):({settings}):([^:]+)\z"
+    index, config, case_id = (F.regexp_extract(entry_id, pattern, group) for group in (1, 2, 3))
+    parts = F.struct(index.try_cast("bigint").alias("entry_index"), case_id.alias("case_id"), *_format_settings(config))
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("malformed format entry id:"), entry_id))
+    return F.when(entry_id.rlike(pattern), parts).otherwise(refusal)
+
+
+def _collection_rules() -> dict[str, Column]:
+    """What makes a category a member of each named collection."""
+    category, section, language = F.col("category"), F.col("section"), F.col("language")
+    single_turn = section.isin("live", "non_live")
+    return {
+        "all": F.lit(True),
+        "all_scoring": section != FORMAT_CATEGORY,
+        "live": section == "live",
+        "non_live": section == "non_live",
+        "multi_turn": section == "multi_turn",
+        "agentic": section == "agentic",
+        "single_turn": single_turn,
+        "python": single_turn & (language == "python"),
+        "non_python": single_turn & (language != "python"),
+        "memory": category.contains("memory"),
+        "web_search": category.contains("web_search"),
+    }
 
 
 def category_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the categories of every named collection, each with its section, language and size."""
-    return catalog.collection_members(load(spark, data_dir, "eval_cases"))
+    """List the scored categories of every named collection, each with its section, language and size."""
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+
+    category = F.col("category")
+    section = (
+        F.when(category.contains(FORMAT_CATEGORY), FORMAT_CATEGORY)
+        .when(category.contains("live"), "live")
+        .when(category.contains("multi_turn"), "multi_turn")
+        .when(category.rlike(AGENTIC), "agentic")
+        .otherwise("non_live")
+    )
+    language = (
+        F.when(category.contains("javascript"), "javascript")
+        .when(category.contains("java"), "java")
+        .otherwise("python")
+    )
+    collections = F.array_compact(F.array(*(F.when(rule, name) for name, rule in _collection_rules().items())))
+    return (
+        list_entries(cases)
+        .where(~category.contains("prereq"))
+        .groupBy("category")
+        .agg(F.count("*").alias("entries"))
+        .withColumns({"section": section, "language": language})
+        .select(F.explode(collections).alias("collection"), "category", "section", "language", "entries")
+    )
+
+
+def resolve_categories(catalog: DataFrame, names: Sequence[str]) -> list[str]:
+    """The sorted, distinct categories that a mix of collection and category names stands for in the catalog."""
+    named = catalog.where(F.col("collection").isin(*names) | F.col("category").isin(*names))
+    found = {row.category for row in named.select("category").collect()}
+    if unknown := set(names) - found - set(_collection_rules()):
+        raise ValueError(f"unknown categories or collections: {', '.join(sorted(unknown))}")
+    return sorted(found)
 
 
 def attach_toolkit_functions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give multi-turn, web-search and memory entries the function documents of their tool classes.
 
-    Returns one row per entry and document. Writes the `entry_functions`: what each entry offers from the
-    start, and what it holds back until which turn.
+    Returns one row per entry and document, with the turn until which the case holds it back, if any. Writes
+    the `entry_functions`: what each entry offers from the start, and what it adds in which turn.
     """
-    cases, docs = load(spark, data_dir, "eval_cases"), load(spark, data_dir, "toolkit_docs")
-    equipped = materialize(toolkits.entry_functions(cases, docs))
-    with publishing(spark, out_dir, "toolkits") as folder:
-        write_jsonl(toolkits.offered_and_held_back(equipped), f"{folder}/entry_functions.jsonl")
+    ensure_checkpoint_dir(spark)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    toolkit = spark.read.schema(TOOLKIT_DOCS).parquet(f"{data_dir}/toolkit_docs.parquet")
+
+    docs = toolkit.withColumn("name", string_at(parse_strictly("doc"), "$.name"))
+    classes = (
+        list_entries(cases, formats=False)
+        .where(F.col("category").rlike(CONVERSATIONAL))
+        .select("entry_id", "missed_function", F.posexplode_outer(_tool_classes()).alias("class_no", "class_name"))
+    )
+    holds = F.filter("missed_function", lambda held: F.array_contains(held["names"], F.col("name")))
+    function = F.struct("class_name", "name", "doc", F.array_min(holds["turn"]).alias("held_until"))
+    placed = F.when(F.col("doc").isNotNull(), F.struct("class_no", "line_no", function.alias("function")))
+    equipped = (
+        classes.join(docs, "class_name", "left")
+        .groupBy("entry_id")
+        .agg(F.sort_array(F.collect_list(placed))["function"].alias("functions"))
+        .checkpoint()
+    )
+
+    def docs_from(turn: Column) -> Column:
+        return F.filter("functions", lambda listed: listed["held_until"].eqNullSafe(turn))["doc"]
+
+    turns = F.sort_array(F.array_distinct(F.array_compact("functions.held_until")))
+    equipped.select(
+        "entry_id",
+        docs_from(F.lit(None)).alias("offered"),
+        F.transform(turns, lambda turn: F.struct(turn.alias("turn"), docs_from(turn).alias("docs"))).alias("held_back"),
+    ).write.json(f"{new_version(spark, out_dir)}/entry_functions.jsonl")
+
     functions = equipped.select("entry_id", F.posexplode("functions").alias("func_no", "function"))
     return functions.select("entry_id", "func_no", "function.*")
 
 
 def reshape_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adapt every chat turn to models without a system role or with strictly alternating roles."""
-    return conversations.reshaped_turns(load(spark, data_dir, "eval_cases"))
+    """Adapt every chat turn to models without a system role or with strictly alternating roles.
+
+    System messages become user messages, and each run of user messages is joined into one. The turn's system
+    prompt and last user message are given too, for models that take them as separate arguments.
+    """
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+
+    def contents_of(role: str) -> Column:
+        return F.filter("messages", lambda message: message["role"] == role)["content"]
+
+    def from_user(position: Column) -> Column:
+        return F.coalesce(F.get("messages", position)["role"].isin("system", "user"), F.lit(False))
+
+    def merged_run(start: Column, run_no: Column) -> Column:
+        end = F.coalesce(F.get("starts", run_no + 1), F.array_size("messages"))
+        return F.struct(
+            F.when(from_user(start), "user").otherwise(F.get("messages", start)["role"]).alias("role"),
+            F.array_join(F.slice("messages", start + 1, end - start)["content"], "\n\n").alias("content"),
+        )
+
+    messages = F.transform(
+        F.array_compact(F.coalesce("raw", F.array())),
+        lambda message: message.withField("content", F.coalesce(message["content"], F.lit(""))),
+    )
+    run_starts = F.transform("messages", lambda _, at: F.when(~(from_user(at) & from_user(at - 1)), at))
+    last_user = F.coalesce(F.try_element_at(contents_of("user"), F.lit(-1)), F.lit("User did not specify a query."))
+    return (
+        cases.select("case_id", F.posexplode("question").alias("turn", "raw"))
+        .withColumn("messages", messages)
+        .withColumn("starts", F.array_compact(run_starts))
+        .withColumn("merged", F.transform("starts", merged_run))
+        .select(
+            "case_id",
+            "turn",
+            F.get(contents_of("system"), 0).alias("system_prompt"),
+            last_user.alias("last_user"),
+            F.col("merged.role").alias("roles"),
+            F.col("merged.content").alias("contents"),
+        )
+    )

@@ -1 +1 @@
-"""Declared schemas, readers, writers and the stores that outlive a job."""
+"""Declared schemas, the folders that jobs write to, and jobs that import loose files."""

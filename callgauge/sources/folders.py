@@ -1,81 +1,59 @@
-"""Looking at folders, and publishing into them, on any file system that Spark can reach.
+"""Where jobs keep checkpoints and outputs, on any file system that Spark can reach.
 
-No job overwrites or deletes. A job writes a new numbered version beside the older ones and commits it with
-a marker file. Readers see only committed versions, so a job that stops half-way changes nothing for them.
+No job overwrites or deletes. A run writes its tables into a new numbered folder beside the older ones, such
+as `board/v0000000002-1a2b3c4d/`. Readers take only the folders whose last table has Spark's `_SUCCESS` file.
+So a run replaces an output as a whole, and one that stops half-way changes nothing. One run at a time may
+write below a given folder.
 """
 
+import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-COMMIT_MARKER = "_COMMITTED"
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A version of a table holds either all of its rows, or only those added or changed since the one before.
-WHOLE, CHANGES = "whole", "changes"
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point `checkpoint()` at the folder that all executors share, and return that folder.
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="callgauge-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or a folder at `path`."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for intermediate tables and for outputs that were given no place."""
+    return f"{ensure_checkpoint_dir(spark)}/callgauge/{uuid.uuid4().hex}"
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether `path` names one plain file."""
-    system, location = _locate(spark, path)
-    return system.isFile(location)
+def _numbered_folders(spark: SparkSession, root: str, member: str = "") -> dict[int, str]:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/v{'[0-9]' * 10}-*{member}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = sorted(status.getPath().toString().removesuffix(member) for status in found)
+    return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+def new_version(spark: SparkSession, root: str | None, number: int | None = None) -> str:
+    """The folder that this run should write to below `root`; without a root, a scratch folder.
 
+    `number` defaults to the next free one. A repeated attempt at the same number gets a folder of its own.
+    """
+    if root is None:
+        return scratch_folder(spark)
+    if number is None:
+        number = max(_numbered_folders(spark, root), default=0) + 1
+    return f"{root}/v{number:010d}-{uuid.uuid4().hex[:8]}"
 
-@dataclass(frozen=True)
-class Versions:
-    """The numbered versions below one folder. One job at a time may write to it."""
 
-    spark: SparkSession
-    root: str
-
-    def committed(self, before: int | None = None) -> dict[int, str]:
-        """The folders of the committed versions by number, oldest first."""
-        markers = find(self.spark, f"{self.root}/v*/{COMMIT_MARKER}")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        numbered = {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
-        return {number: folder for number, folder in numbered.items() if before is None or number < before}
-
-    def latest(self, before: int | None = None) -> str | None:
-        """The folder of the newest committed version, if there is one."""
-        return next(reversed(self.committed(before).values()), None)
-
-    def live_parts(self, before: int | None = None) -> list[str]:
-        """The folders that make up a table: its changes, newest first, back to its last whole version."""
-        parts = []
-        for folder in reversed(self.committed(before).values()):
-            if exists(self.spark, f"{folder}/{WHOLE}"):
-                return [*parts, f"{folder}/{WHOLE}"]
-            parts.append(f"{folder}/{CHANGES}")
-        return parts
-
-    def next_number(self) -> int:
-        """The number that follows the newest committed version; the first is 1."""
-        return max(self.committed(), default=0) + 1
-
-    @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[str]:
-        """Give a new folder to write into, and commit it if the block ends without an error."""
-        number = self.next_number() if number is None else number
-        folder = f"{self.root}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-        yield folder
-        system, marker = _locate(self.spark, f"{folder}/{COMMIT_MARKER}")
-        system.create(marker, False).close()
+def finished_versions(spark: SparkSession, root: str, table: str) -> dict[int, str]:
+    """The version folders below `root` in which `table` was written to the end: one per number, oldest first."""
+    return _numbered_folders(spark, root, f"/{table}/_SUCCESS")

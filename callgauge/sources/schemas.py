@@ -1,7 +1,8 @@
 """Declared schemas of the input tables.
 
 Fields whose JSON kind varies from row to row (`result`, `accepted`, `record`, ...) are strings that hold
-JSON text, so that 1, 1.0, "1" and true stay apart.
+JSON text, so that 1, 1.0, "1" and true stay apart. The logs (model results, memory operations, battles and
+agent runs) are numbered in arrival order by their first column, and their rows may come late or twice.
 """
 
 _TURN_LOG = "array<struct<calls: array<string>, outputs: array<string>, state: string>>"
@@ -10,55 +11,83 @@ _AGENT = """struct<
     name: string, categories: array<string>, models: array<string>, tools: array<string>,
     frameworks: array<string>, tool_categories: array<string>, skill: double, modification_needed: boolean>"""
 
+MODEL_REGISTRY = """
+    model string, display_name string, url string, org string, license string,
+    input_price double, output_price double, is_fc_model boolean, underscore_to_dot boolean"""
+
+TOOLKIT_DOCS = "class_name string, line_no int, doc string"
+
+EVAL_CASES = f"""
+    case_id string, dataset string, line_no bigint,
+    question array<array<struct<role: string, content: string>>>,
+    function_docs string, accepted string, involved_classes array<string>,
+    missed_function array<struct<turn: int, names: array<string>>>,
+    scenario string, format_pos bigint, replay_log {_TURN_LOG}"""
+
+MODEL_RESULTS = f"""
+    write_id bigint, written_at timestamp, model string, entry_id string, result string,
+    latency string, input_token_count string, output_token_count string,
+    inference_log {_TURN_LOG}, traceback string"""
+
+MEMORY_OPS = """
+    op_id bigint, ts timestamp, model string, scenario string, backend string, tier string,
+    op string, mem_key string, slot int, text string, embedding array<float>"""
+
+BATTLES = f"""
+    battle_id bigint, ts timestamp, agent_a {_AGENT}, agent_b {_AGENT}, rating string, prompt string,
+    user_id bigint, user_name string, user_bio string, user_role string,
+    saved boolean, likes int, dislikes int"""
+
+AGENT_RUNS = """
+    run_id bigint, ts timestamp, agent string, is_success boolean, output string,
+    forward_call string, undo_call string, undo_ok boolean"""
+
+API_DOCS = "api_id bigint, hub string, record string, embedding array<float>"
+
+API_QUESTIONS = f"""
+    question_id bigint, hub string, text string, api_id bigint, domain string,
+    refs array<struct<code: string, tree: string, flow: {_FLOW}>>, embedding array<float>"""
+
+API_RESPONSES = f"""
+    response_id bigint, model string, question_id bigint, text string, code string, tree string, flow {_FLOW}"""
+
+SOURCE_DOCS = """
+    doc_id bigint, path string, doctype string, content string, sentence_vectors array<array<float>>,
+    replies array<struct<
+        questions: string,
+        answers: array<struct<cot_answer: string, model_answer: string, error: string>>,
+        calls: int, prompt_tokens: int, completion_tokens: int,
+        started_at: timestamp, ended_at: timestamp>>"""
+
+AGENT_TASKS = """
+    task_uid string, is_live_benchmark int, task_complexity string, task_domain string, query string,
+    tool_names string, query_word_count int, num_available_tools int, total_params int,
+    total_required_params int, avg_param_description_length double, tool_description_total_length int,
+    query_aspects string, tool_aspects string, query_aspect_count int, tool_aspect_count int,
+    aspect_overlap_count int, aspect_coverage_ratio double, aspect_mismatch_count int,
+    query_tool_token_jaccard double, query_tool_action_overlap int, tool_action_verb_count int,
+    risky_tool_action_count int, query_multi_intent_score int, query_specificity_score int,
+    query_unique_token_ratio double, query_code_signal int, query_temporal_signal int,
+    query_sensitive_data_signal int, param_type_diversity int, structured_param_ratio double,
+    schema_rigidity_score double, can_answer int"""
+
+PAGES = "page_id bigint, url string, html string"
+
 TABLES = {
-    "model_registry": """
-        model string, display_name string, url string, org string, license string,
-        input_price double, output_price double, is_fc_model boolean, underscore_to_dot boolean""",
-    "toolkit_docs": "class_name string, line_no int, doc string",
-    "eval_cases": f"""
-        case_id string, dataset string, line_no bigint,
-        question array<array<struct<role: string, content: string>>>,
-        function_docs string, accepted string, involved_classes array<string>,
-        missed_function array<struct<turn: int, names: array<string>>>,
-        scenario string, format_pos bigint, replay_log {_TURN_LOG}""",
-    "model_results": f"""
-        write_id bigint, written_at timestamp, model string, entry_id string, result string,
-        latency string, input_token_count string, output_token_count string,
-        inference_log {_TURN_LOG}, traceback string""",
-    "memory_ops": """
-        op_id bigint, ts timestamp, model string, scenario string, backend string, tier string,
-        op string, mem_key string, slot int, text string, embedding array<float>""",
-    "battles": f"""
-        battle_id bigint, ts timestamp, agent_a {_AGENT}, agent_b {_AGENT}, rating string, prompt string,
-        user_id bigint, user_name string, user_bio string, user_role string,
-        saved boolean, likes int, dislikes int""",
-    "agent_runs": """
-        run_id bigint, ts timestamp, agent string, is_success boolean, output string,
-        forward_call string, undo_call string, undo_ok boolean""",
-    "api_docs": "api_id bigint, hub string, record string, embedding array<float>",
-    "api_questions": f"""
-        question_id bigint, hub string, text string, api_id bigint, domain string,
-        refs array<struct<code: string, tree: string, flow: {_FLOW}>>, embedding array<float>""",
-    "api_responses": f"""
-        response_id bigint, model string, question_id bigint, text string, code string, tree string,
-        flow {_FLOW}""",
-    "source_docs": """
-        doc_id bigint, path string, doctype string, content string, sentence_vectors array<array<float>>,
-        replies array<struct<
-            questions: string,
-            answers: array<struct<cot_answer: string, model_answer: string, error: string>>,
-            calls: int, prompt_tokens: int, completion_tokens: int,
-            started_at: timestamp, ended_at: timestamp>>""",
-    "agent_tasks": """
-        task_uid string, is_live_benchmark int, task_complexity string, task_domain string, query string,
-        tool_names string, query_word_count int, num_available_tools int, total_params int,
-        total_required_params int, avg_param_description_length double, tool_description_total_length int,
-        query_aspects string, tool_aspects string, query_aspect_count int, tool_aspect_count int,
-        aspect_overlap_count int, aspect_coverage_ratio double, aspect_mismatch_count int,
-        query_tool_token_jaccard double, query_tool_action_overlap int, tool_action_verb_count int,
-        risky_tool_action_count int, query_multi_intent_score int, query_specificity_score int,
-        query_unique_token_ratio double, query_code_signal int, query_temporal_signal int,
-        query_sensitive_data_signal int, param_type_diversity int, structured_param_ratio double,
-        schema_rigidity_score double, can_answer int""",
-    "pages": "page_id bigint, url string, html string",
+    "model_registry": MODEL_REGISTRY,
+    "toolkit_docs": TOOLKIT_DOCS,
+    "eval_cases": EVAL_CASES,
+    "model_results": MODEL_RESULTS,
+    "memory_ops": MEMORY_OPS,
+    "battles": BATTLES,
+    "agent_runs": AGENT_RUNS,
+    "api_docs": API_DOCS,
+    "api_questions": API_QUESTIONS,
+    "api_responses": API_RESPONSES,
+    "source_docs": SOURCE_DOCS,
+    "agent_tasks": AGENT_TASKS,
+    "pages": PAGES,
 }
+
+# Spark writes JSON timestamps to the millisecond by default, which would reorder close log entries.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

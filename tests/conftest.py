@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
-from callgauge.operators.sizing import TASK_ROWS_SETTING
-from callgauge.session import build_session
+from callgauge.operators.ranking import TASK_ROWS_SETTING
 from callgauge.sources.schemas import TABLES
 from tests.odd_rows import ODD_ROWS
 from tests.support import DataFolder
@@ -21,7 +21,10 @@ def pytest_addoption(parser):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
         # Small jobs finish before generated code and the optimizing compiler would pay off.
         "spark.sql.codegen.wholeStage": "false",
@@ -30,7 +33,7 @@ def spark():
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[4]", settings)
+    session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -5,6 +5,7 @@ import json
 import math
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -15,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from callgauge.sources.schemas import TABLES
-from callgauge.statements import sql_statements
+
+# The DuckDB statements of what some jobs return, which lie beside those jobs.
+STATEMENTS = {path.stem: path.read_text() for path in sorted(Path(files("callgauge")).glob("*/sql/*.sql"))}
 
 
 class DataFolder:
@@ -42,10 +45,17 @@ class DataFolder:
         with duckdb.connect() as database:
             for table in self.rows:
                 database.execute(f"CREATE VIEW {table} AS FROM '{self.path}/{table}.parquet/*.parquet'")
-            result = database.sql(sql_statements()[job])
+            result = database.sql(STATEMENTS[job])
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def small_table(spark, rows, schema):
+    """A table of the given rows."""
+    schema = StructType.fromDDL(schema)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def at(minutes):
     """A moment, in minutes after the start of 1 March 2025."""
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(minutes=minutes)
@@ -100,8 +110,8 @@ def assert_same(actual, expected, tolerance=1e-9):
 
 
 def newest_version(root) -> Path:
-    """The committed version that a job wrote last."""
-    return max(Path(root).glob("v*/_COMMITTED")).parent
+    """The version folder that a job wrote last."""
+    return max(Path(root).glob("v*-*"))
 
 
 def _parts(path):

@@ -6,18 +6,15 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
-import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from callgauge import cli
-from callgauge.functions import json_values as J
-from callgauge.operators.passes import Passes
-from callgauge.operators.ranking import exact_quantiles, ranked, running_total
-from callgauge.session import shared_folder, small_table
-from callgauge.sources.keyed_table import KeyedTable
-from callgauge.sources.readers import load
-from tests.support import assert_same, grouped, read_jsonl
+from callgauge.functions.json_values import equality_key, kind_of, parse_strictly
+from callgauge.operators.ranking import exact_quantiles, with_ranks, with_running_total
+from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version
+from tests.support import assert_same, grouped, read_jsonl, small_table
 
 
 @pytest.mark.parametrize("task_rows", [100_000, 10], ids=["windows", "ranges"])
@@ -30,7 +27,7 @@ def test_ranks_totals_and_quantiles(spark, limit_task_rows, task_rows):
     ]
     table, groups = small_table(spark, rows, "key string, id int, size int"), grouped(rows, lambda row: row[0])
     assert_same(
-        ranked(table, ["key"], by_size=[F.desc("size"), "id"], by_id=["id"]),
+        with_ranks(table, ["key"], by_size=[F.desc("size"), "id"], by_id=["id"]),
         [
             (*row, sorted(own, key=lambda r: -r[2]).index(row) + 1, n)
             for own in groups.values()
@@ -39,33 +36,32 @@ def test_ranks_totals_and_quantiles(spark, limit_task_rows, task_rows):
     )
     sizes = {key: [row[2] for row in own] for key, own in groups.items()}
     assert_same(
-        running_total(table, "size", ["id"], ["key"]),
+        with_running_total(table, F.col("size"), ["id"], ["key"]),
         [
             (*row, so_far, sum(sizes[key]))
             for key, own in groups.items()
             for row, so_far in zip(own, accumulate(sizes[key]))
         ],
     )
+    counts = table.groupBy("key", F.col("size").alias("value")).count()
     assert_same(
-        exact_quantiles(table, "size", ["key"], {"median": 0.5, "p95": 0.95}),
+        exact_quantiles(counts, ["key"], {"minimum": 0.0, "maximum": 1.0, "median": 0.5, "p95": 0.95}),
         [(key, *np.quantile(values, [0, 1, 0.5, 0.95])) for key, values in sizes.items()],
     )
 
 
-def test_passes_over_many_partitions_merge_in_two_stages(spark, monkeypatch):
-    monkeypatch.setattr("callgauge.operators.passes._COLLECTED_DIRECTLY", 2)
-    assert (
-        Passes(spark.range(0, 100, 1, 5)).run(lambda batch: [len(batch), batch["id"].to_numpy().sum()]) == [100, 4950]
-    )
-
+def test_readers_see_only_versions_that_were_written_to_the_end(spark, out):
+    first = new_version(spark, out)
+    spark.range(3).write.parquet(f"{first}/table")
+    stopped = new_version(spark, out)
+    spark.range(3).write.parquet(f"{stopped}/earlier_table")
+    with pytest.raises(PySparkException, match="stopped half-way"):
+        spark.range(3).where(F.raise_error("stopped half-way").isNull()).write.parquet(f"{stopped}/table")
+    assert finished_versions(spark, out, "table") == {1: f"file:{first}"}
 
-def test_keyed_table_merges_its_versions(spark, out):
-    table = KeyedTable(spark, out, "key int, value int", ["key"], merge_after=2)
-    for version in (1, 2, 3, 3, 4):
-        table.upsert(small_table(spark, [(None, version), (version, version)], table.schema), version)
-    assert_same(table.read(), [(None, 4), (1, 1), (2, 2), (3, 3), (4, 4)])
-    assert_same(table.read(before=3), [(None, 2), (1, 1), (2, 2)])
-    assert (len(table.versions.committed()), len(table.versions.live_parts())) == (4, 2)
+    for _ in range(2):
+        spark.range(3).write.parquet(f"{new_version(spark, out, 2)}/table")
+    assert list(finished_versions(spark, out, "table")) == [1, 2]
 
 
 def test_json_is_parsed_strictly_and_compared_like_python_values(spark):
@@ -76,10 +72,11 @@ def test_json_is_parsed_strictly_and_compared_like_python_values(spark):
         '{"b":"1.0","a":0,"a":[1.5,1]}', '{"a": [1.5, 1], "b": "1"}', " [ ] ", "{}", '"\\u00e9\\""', '"é\\""',
     ]
     broken = ["", "1 2", "1,2", "[1]]", '{"a": 1} x', '{"a": 1', "'a'", "NaN", "01", None]
-    table = small_table(spark, [[text] for text in good + broken], "text string").withColumn("value", J.parse("text"))
+    table = small_table(spark, [[text] for text in good + broken], "text string")
+    table = table.withColumn("value", parse_strictly("text"))
     found = {
         text: rest
-        for text, *rest in table.select("text", J.kind(F.col("value")), J.equality_key(F.col("value"))).collect()
+        for text, *rest in table.select("text", kind_of(F.col("value")), equality_key(F.col("value"))).collect()
     }
     assert all(found[text] == [None, None] for text in broken)
     kinds = {int: "integer", float: "float", bool: "boolean", str: "string", list: "list", dict: "dict"}
@@ -90,22 +87,10 @@ def test_json_is_parsed_strictly_and_compared_like_python_values(spark):
         )
 
 
-def test_tables_read_the_same_from_csv_and_nested_json(spark, data, tmp_path):
-    tasks = [task for task in data["agent_tasks"] if task["tool_names"] != "" and task["query"]]
-    pd.DataFrame(tasks).to_csv(tmp_path / "agent_tasks.csv", index=False)
-    (tmp_path / "battles.json").write_text(
-        json.dumps(data["battles"], indent=1, default=lambda moment: moment.isoformat())
-    )
-    assert_same(load(spark, str(tmp_path), "agent_tasks"), tasks)
-    assert_same(load(spark, str(tmp_path), "battles"), data["battles"])
-    with pytest.raises(FileNotFoundError, match="no table pages"):
-        load(spark, str(tmp_path), "pages")
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        ensure_checkpoint_dir(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_command_line_runs_a_job_with_its_options(spark, data, tmp_path, capsys):

@@ -4,11 +4,9 @@ import json
 
 import pytest
 
-from callgauge.functions import calls
 from callgauge.functions.call_syntax import read_calls
-from callgauge.plans import checks
-from callgauge.session import small_table
-from tests.odd_rows import JAVA_LITERALS, JS_LITERALS
+from callgauge.plans import checks, decoding
+from tests.odd_rows import JAVA_LITERALS, JS_LITERALS, case, model, write
 from tests.plain import literals, scoring
 from tests.plain.testset import items, parse, part
 from tests.support import assert_same, records
@@ -42,17 +40,20 @@ def test_decoding(spark, data, replies, syntax):
         )
 
     expected = [(*r.key, r.status, typed(r.calls)) for r in replies if r.single_turn and r.syntax.endswith(syntax)]
-    assert_same(getattr(checks, f"decode_{syntax}_calls")(spark, data.path), expected)
+    assert_same(getattr(decoding, f"decode_{syntax}_calls")(spark, data.path), expected)
 
 
-def test_values_that_utf8_or_json_cannot_hold_do_not_stop_decoding(spark):
+def test_values_that_utf8_or_json_cannot_hold_do_not_stop_decoding(spark, make_data):
     # Made-up replies: half of a surrogate pair, and a product with too many digits to print.
     texts = [r"f(a='\ud800')", f"f(a={'9' * 4000}*{'9' * 4000})"]
-    rows = small_table(
-        spark, [(json.dumps(text), "python", False) for text in texts], "result string, syntax string, tagged boolean"
+    data = make_data(
+        model_registry=[model("m")],
+        eval_cases=[case("irrelevance", number) for number in range(2)],
+        model_results=[write("m", f"irrelevance_{number}", text) for number, text in enumerate(texts)],
     )
-    decoded = rows.select(calls.decode(*rows.columns)["status"], calls.render(*rows.columns)).collect()
-    assert [tuple(row) for row in decoded] == [("ok", [texts[0]]), ("failed", [])]
+    statuses = decoding.decode_python_calls(spark, data.path).select("entry_id", "status")
+    assert_same(statuses, [("irrelevance_0", "ok"), ("irrelevance_1", "failed")])
+    assert_same(decoding.render_call_strings(spark, data.path), [("m", "irrelevance_0", 0, texts[0])])
 
 
 @pytest.mark.parametrize(("convert", "examples"), [(literals.java, JAVA_LITERALS), (literals.javascript, JS_LITERALS)])
@@ -67,14 +68,14 @@ def test_literals_are_read_as_their_declared_type(spark, data, replies, convert,
         for param, tags in declared_tags(reply).items()
         if isinstance(text := given.get(param), str)
     ]
-    job = checks.type_java_literals if convert is literals.java else checks.type_js_literals
+    job = decoding.type_java_literals if convert is literals.java else decoding.type_js_literals
     assert_same(job(spark, data.path), expected)
 
 
 def test_rendered_calls_read_back_as_the_same_calls(spark, data, replies):
     rendered = {
         (r["model"], r["entry_id"], r["call_no"]): r["call_text"]
-        for r in records(checks.render_call_strings(spark, data.path))
+        for r in records(decoding.render_call_strings(spark, data.path))
     }
     decoded = {(*reply.key, number): call for reply in replies for number, call in enumerate(reply.calls or [])}
     assert rendered.keys() == decoded.keys()
@@ -91,7 +92,7 @@ def test_delimited_calls(spark, data):
         for pieces in [(part(parse(write["result"]), of=str) or "").split("<<function>>")[2:]]
         for number, text in enumerate(filter(None, (piece.strip(" \t\n\r\f\v") for piece in pieces)))
     ]
-    assert_same(checks.split_delimited_calls(spark, data.path), expected)
+    assert_same(decoding.split_delimited_calls(spark, data.path), expected)
 
 
 def test_argument_types_and_values(spark, data, replies):

@@ -8,9 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from callgauge.operators.finetune.builder import SetBuilder
-from callgauge.operators.finetune.formats import SYSTEM_MESSAGE
 from callgauge.plans import finetune
+from callgauge.plans.finetune import SYSTEM_MESSAGE
 from tests.plain.testset import parse, part
 from tests.support import assert_same, grouped, newest_version, read_jsonl, records, write_jsonl
 
@@ -168,13 +167,13 @@ def test_set_is_the_same_after_a_stop(spark, data, chunks, answered, out, monkey
 
     waves, size = [], len(chunks) // 2 + 1
 
-    def stopping_once(builder, after, size, run_wave=SetBuilder.run_wave):
-        waves.append(after)
+    def stopping_once(wave, *others, write_wave=finetune._write_wave):
+        waves.append(min(row.chunk_index for row in wave.collect()) - 1)
         if len(waves) == 2:
             raise InterruptedError
-        run_wave(builder, after, size)
+        write_wave(wave, *others)
 
-    monkeypatch.setattr(SetBuilder, "run_wave", stopping_once)
+    monkeypatch.setattr(finetune, "_write_wave", stopping_once)
     with pytest.raises(InterruptedError):
         finetune.build_finetune_set(spark, data.path, out, wave_chunks=size)
     assert_same(finetune.build_finetune_set(spark, data.path, out, file_type="jsonl", wave_chunks=size), whole)

@@ -2,9 +2,11 @@
 
 import json
 
+import pandas as pd
 import pytest
 
-from callgauge.plans import evaluation, imports, retrieval
+from callgauge.plans import leaderboard, retrieval
+from callgauge.sources import imports
 from tests.odd_rows import document, model
 from tests.support import assert_same, records
 
@@ -67,7 +69,15 @@ def test_cases_and_results_can_be_scored_after_import(spark, make_data, put):
     assert_same(
         writes, [(n, "org/m 1", entry, json.dumps(reply), "[[1.0]]") for n, (entry, reply) in enumerate(replies, 1)]
     )
-    assert_same(evaluation.evaluate_results(spark, data.path), [("org/m 1", "simple_python", 1, 2, 0.5)])
+    assert_same(leaderboard.evaluate_results(spark, data.path), [("org/m 1", "simple_python", 1, 2, 0.5)])
+
+
+def test_tables_read_the_same_from_csv_and_nested_json(spark, data, tmp_path, out):
+    tasks = [task for task in data["agent_tasks"] if task["tool_names"] != "" and task["query"]]
+    pd.DataFrame(tasks).to_csv(tmp_path / "tasks.csv", index=False)
+    (tmp_path / "votes.json").write_text(json.dumps(data["battles"], indent=1, default=lambda ts: ts.isoformat()))
+    assert_same(imports.import_table(spark, f"{tmp_path}/tasks.csv", out, "agent_tasks"), tasks)
+    assert_same(imports.import_table(spark, f"{tmp_path}/votes.json", out, "battles", multi_line=True), data["battles"])
 
 
 def test_votes_keep_their_order(spark, make_data, put):

@@ -4,15 +4,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from callgauge.plans import inference
-from callgauge.sources import result_store
-from callgauge.sources.readers import load
-from callgauge.sources.result_store import ResultStore
 from tests.odd_rows import case, model, write
 from tests.plain import scoring
 from tests.plain import testset as plain
-from tests.support import assert_same, grouped, newest_version, read_jsonl, records
+from tests.support import assert_same, grouped, newest_version, read_jsonl, records, write_jsonl
 
 FAILURE = "Error during inference: "
 
@@ -35,27 +33,26 @@ def small(make_data):
     return make_data(eval_cases=cases, model_registry=[model("org/a"), model("org_a")], model_results=writes)
 
 
-def test_store_is_the_same_for_any_batches_and_survives_a_stop(spark, small, out, monkeypatch):
-    store, log = ResultStore(spark, out), load(spark, small.path, "model_results")
-    store.upsert(log.where("result = '\"new\"'"))
+def test_store_is_the_same_for_any_batches_and_survives_a_stop(spark, small, make_data, tmp_path, out, monkeypatch):
+    log = small["model_results"]
+    inference.store_results(spark, make_data(model_results=log[:1]).path, out)
     first_files = {path: path.read_bytes() for path in Path(out).rglob("part-*")}
 
-    def write_then_stop(*arguments, write_files=result_store.write_jsonl, **options):
-        write_files(*arguments, **options)
+    def stop_before_the_marker(writer, *arguments, write_json=DataFrameWriter.json, **options):
+        write_json(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), *arguments, **options)
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(result_store, "write_jsonl", write_then_stop)
-        store.upsert(log)
-    assert store.results().count() == 1
-
-    store.upsert(log.union(log))
-    store.upsert(log)
-    assert_same(store.results(), small.stated("store_results"))
-    store.compact()
-    assert_same(store.results(), small.stated("store_results"))
+        patched.setattr(DataFrameWriter, "json", stop_before_the_marker)
+        inference.store_results(spark, small.path, out)
+    assert inference.stored_writes(spark, out).count() == 1
+
+    expected = small.stated("store_results")
+    write_jsonl(tmp_path / "model_results.json", log + log)
+    assert_same(inference.store_results(spark, str(tmp_path), out, input_format="json"), expected)
+    assert_same(inference.store_results(spark, small.path, out, compact=True), expected)
+    assert_same(inference.store_results(spark, small.path, out), expected)
     assert all(path.read_bytes() == content for path, content in first_files.items())
-    assert [row.result for row in store.writes(["org_a"], ["irrelevance"]).collect()] == ['"\\u00e9\\n"']
 
 
 @pytest.mark.parametrize("task_rows", [100, 100_000])

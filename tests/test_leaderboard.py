@@ -6,9 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from callgauge.operators.scoring.boards import SECTION_BOARDS
-from callgauge.plans import evaluation, inference, leaderboard
-from callgauge.sources.score_store import ScoreStore
+from callgauge.plans import inference, leaderboard
+from callgauge.plans.leaderboard import SECTION_BOARDS
 from tests.odd_rows import case, model, write
 from tests.plain import scoring
 from tests.plain.testset import entries
@@ -84,13 +83,13 @@ def format_scores(by_model):
 
 def test_scores_and_failing_entries(spark, data, replies, out):
     expected = [(*key, *scoring.score(group)) for key, group in by_category(replies).items()]
-    assert_same(evaluation.evaluate_results(spark, data.path, out), expected)
+    assert_same(leaderboard.evaluate_results(spark, data.path, out), expected)
     failures = [
         (r.key[0], r.category, 1, r.key[1], r.outcome[0], r.write["result"], r.entry["accepted"])
         for r in replies
         if r.outcome[0]
     ]
-    assert_same(ScoreStore(spark, out).failures(), failures)
+    assert_same(leaderboard.show_failures(spark, out), failures)
     set_aside = read_jsonl(newest_version(out) / "set_aside.jsonl")
     assert {row["reason"] for row in set_aside} == {"unknown_model", "retired_category", "unknown_entry"}
 
@@ -110,12 +109,12 @@ def test_rerun_from_the_store_replaces_only_the_chosen_scores(spark, make_data,
             [write(m, e, reply, minutes) for m in "ab" for e in ("irrelevance_1", "live_irrelevance_1")],
         )
         inference.store_results(spark, data.path, results)
-        found = evaluation.evaluate_results(spark, data.path, scores, results, **choice)
+        found = leaderboard.evaluate_results(spark, data.path, scores, results, **choice)
     untouched = [("a", "live_irrelevance"), ("b", "irrelevance"), ("b", "live_irrelevance")]
     assert_same(found, [("a", "irrelevance", 1, 1, 1.0), *((*key, 0, 1, 0.0) for key in untouched)])
-    assert_same(ScoreStore(spark, scores).failures().select("model", "category"), untouched)
+    assert_same(leaderboard.show_failures(spark, scores).select("model", "category"), untouched)
     with pytest.raises(ValueError, match="a has 1 of 2 in live_irrelevance"):
-        evaluation.evaluate_results(spark, data.path, scores, results, strict=True)
+        leaderboard.evaluate_results(spark, data.path, scores, results, strict=True)
 
 
 def test_merged_scores(spark, data, replies, out):
@@ -124,9 +123,9 @@ def test_merged_scores(spark, data, replies, out):
     merged = {
         key: (*key, run, *scoring.score(group)) for run, judged in runs for key, group in by_category(judged).items()
     }
-    assert_same(evaluation.merge_stored_scores(spark, data.path, out), merged.values())
-    kept = ScoreStore(spark, out).scores().where("category = 'format_sensitivity'").collect()
-    assert kept and all(row.max_delta is not None and row.configs for row in kept)
+    assert_same(leaderboard.merge_stored_scores(spark, data.path, out), merged.values())
+    kept = [row for row in read_jsonl(newest_version(out) / "scores.jsonl") if row["category"] == "format_sensitivity"]
+    assert kept and all(row["max_delta"] is not None and row["configs"] for row in kept)
 
 
 def test_error_breakdown(spark, data, replies):
@@ -136,7 +135,7 @@ def test_error_breakdown(spark, data, replies):
         for error, failed in grouped(group, lambda reply: reply.outcome[0]).items()
         if error
     ]
-    assert_same(evaluation.error_breakdown(spark, data.path), expected)
+    assert_same(leaderboard.error_breakdown(spark, data.path), expected)
 
 
 def test_score_tree(spark, data, trees):

@@ -3,7 +3,7 @@
 import json
 from functools import reduce
 
-from callgauge.plans import checks, code_metrics, finetune, memory, pages, retrieval, testset
+from callgauge.plans import api_scoring, checks, finetune, function_docs, memory, pages
 from tests.odd_rows import case, document, listing, model, operation, write
 from tests.support import assert_same
 
@@ -29,10 +29,10 @@ def test_programs_and_replies(spark, make_data):
             {"response_id": 1, "model": "m", "question_id": 1, "text": f"{literal} f('model-27')"} | program
         ],
     )
-    assert code_metrics.strip_code_comments(spark, data.path).first().clean_code == f"{literal}  "
-    assert code_metrics.corpus_bleu(spark, data.path).first().bleu == 1
-    assert code_metrics.syntax_match(spark, data.path).first().matched == REPEATS + 1
-    assert retrieval.match_api_calls(spark, data.path).first().api_id == 27
+    assert api_scoring.strip_code_comments(spark, data.path).first().clean_code == f"{literal}  "
+    assert api_scoring.corpus_bleu(spark, data.path).first().bleu == 1
+    assert api_scoring.syntax_match(spark, data.path).first().matched == REPEATS + 1
+    assert api_scoring.match_api_calls(spark, data.path).first().api_id == 27
 
 
 def test_pages(spark, make_data):
@@ -69,5 +69,6 @@ def test_deeply_nested_documents(spark, make_data):
 
     deep = reduce(wrap, range(150), {"type": "float", "description": "d", "default": "text"})
     data = make_data(eval_cases=[case("multiple", 1, [document("f", ["p"], p=deep)])])
-    assert_same(testset.lint_function_docs(spark, data.path), [("multiple_1", 0, ".".join("p" * 151), "bad_default")])
-    assert testset.remap_schema_types(spark, data.path).count() == 151
+    findings = function_docs.lint_function_docs(spark, data.path)
+    assert_same(findings, [("multiple_1", 0, ".".join("p" * 151), "bad_default")])
+    assert function_docs.remap_schema_types(spark, data.path).count() == 151

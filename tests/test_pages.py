@@ -4,8 +4,8 @@ from html.parser import HTMLParser
 
 import pytest
 
-from callgauge.functions.markdown import to_markdown
 from callgauge.plans import pages
+from callgauge.plans.pages import to_markdown
 from tests.support import assert_same, newest_version, read_jsonl
 
 

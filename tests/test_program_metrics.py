@@ -1,5 +1,6 @@
 """Program metrics against counters and loops, and against published values."""
 
+import keyword
 import math
 from collections import Counter
 from functools import reduce
@@ -7,8 +8,7 @@ from operator import or_
 
 import numpy as np
 
-from callgauge.functions.text import PYTHON_KEYWORDS
-from callgauge.plans import code_metrics
+from callgauge.plans import api_scoring
 from tests.support import assert_same, grouped, newest_version, once, read_jsonl
 
 
@@ -80,7 +80,7 @@ def smoothed(method, m, d, length):
 
 def test_corpus_bleu(spark, data):
     assert_same(
-        code_metrics.corpus_bleu(spark, data.path), per_model(data, lambda code, refs: precision_counts(code, refs, 4))
+        api_scoring.corpus_bleu(spark, data.path), per_model(data, lambda code, refs: precision_counts(code, refs, 4))
     )
 
 
@@ -93,7 +93,7 @@ def test_sentence_bleu(spark, data):
             expected.append(
                 (row["response_id"], method, ratios and penalised_mean(ratios, *lengths(code, refs)) if m[0] else 0.0)
             )
-    assert_same(code_metrics.sentence_bleu_smoothing(spark, data.path), expected)
+    assert_same(api_scoring.sentence_bleu_smoothing(spark, data.path), expected)
 
 
 def test_precisions_of_the_example_in_the_bleu_paper(spark, make_data):
@@ -102,7 +102,7 @@ def test_precisions_of_the_example_in_the_bleu_paper(spark, make_data):
         api_questions=[{"question_id": 1, "hub": "h", "refs": refs}],
         api_responses=[{"response_id": 1, "model": "m", "question_id": 1, "code": "the " * 7}],
     )
-    found = code_metrics.corpus_bleu(spark, data.path).first()
+    found = api_scoring.corpus_bleu(spark, data.path).first()
     assert (found.matches, found.totals) == ([2, 0, 0, 0], [7, 6, 5, 4])
 
 
@@ -116,13 +116,13 @@ def test_smoothed_scores_of_the_sentence_in_the_bleu_paper(spark, make_data):
     # The known scores of this pair under the smoothing methods 0 to 7.
     scores = (0.4118, 0.4118, 0.4489, 0.4118, 0.4118, 0.4905, 0.4135, 0.4905)
     expected = [(1, method, score) for method, score in enumerate(scores)]
-    assert_same(code_metrics.sentence_bleu_smoothing(spark, data.path), expected, tolerance=1e-4)
+    assert_same(api_scoring.sentence_bleu_smoothing(spark, data.path), expected, tolerance=1e-4)
 
 
 def test_keyword_recall(spark, data):
     def mass(counts):
         return sum(
-            count * (0.2 if len(gram) == 1 and gram[0] not in PYTHON_KEYWORDS else 1) for gram, count in counts.items()
+            count * (0.2 if len(gram) == 1 and gram[0] not in keyword.kwlist else 1) for gram, count in counts.items()
         )
 
     def recall_counts(code, refs):
@@ -130,7 +130,7 @@ def test_keyword_recall(spark, data):
         return found, [sum(max(mass(grams(ref, n)), 1) for ref in refs) for n in range(1, 5)]
 
     expected = [(row[0], *np.divide(row[2], row[3]), row[-1]) for row in per_model(data, recall_counts)]
-    assert_same(code_metrics.keyword_recall_bleu(spark, data.path), expected)
+    assert_same(api_scoring.keyword_recall_bleu(spark, data.path), expected)
 
 
 def subtrees(tree):
@@ -148,7 +148,7 @@ def test_syntax_match(spark, data, out):
         expected.append(
             (row["response_id"], row["model"], matched, len(wanted), matched / (len(wanted) or 1), -tree.count("ERROR"))
         )
-    assert_same(code_metrics.syntax_match(spark, data.path, out), expected)
+    assert_same(api_scoring.syntax_match(spark, data.path, out), expected)
     sums = {
         model: np.sum([row[2:4] for row in rows], axis=0).tolist()
         for model, rows in grouped(expected, lambda row: row[1]).items()
@@ -173,7 +173,7 @@ def test_dataflow_match(spark, data):
         matched = sum((numbered_edges(ref) & numbered_edges(flow)).total() for ref in refs)
         total = sum(numbered_edges(ref).total() for ref in refs)
         expected.append((row["response_id"], row["model"], matched, total, matched / (total or 1)))
-    assert_same(code_metrics.dataflow_match(spark, data.path), expected)
+    assert_same(api_scoring.dataflow_match(spark, data.path), expected)
 
 
 def without_comments(code):
@@ -197,4 +197,4 @@ def test_comments_are_stripped(spark, data):
         (row["response_id"], row["code"] and without_comments(row["code"]))
         for row in once(data["api_responses"], "response_id")
     ]
-    assert_same(code_metrics.strip_code_comments(spark, data.path), expected)
+    assert_same(api_scoring.strip_code_comments(spark, data.path), expected)

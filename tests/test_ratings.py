@@ -6,13 +6,21 @@ from statistics import mean
 
 import pytest
 
-from callgauge.operators.ratings import elo
 from callgauge.plans import ratings
-from callgauge.session import small_table
 from tests.odd_rows import battle
 from tests.plain import ratings as plain
 from tests.plain.testset import part
-from tests.support import assert_same, grouped, newest_version, once, read_csv, read_jsonl, read_lines, records
+from tests.support import (
+    assert_same,
+    grouped,
+    newest_version,
+    once,
+    read_csv,
+    read_jsonl,
+    read_lines,
+    records,
+    small_table,
+)
 
 KINDS = {"model": "models", "tool": "tools", "framework": "frameworks"}
 
@@ -47,11 +55,10 @@ def test_long_elo_histories_settle_in_far_fewer_passes_than_segments(spark, limi
         (("all", n // 3, n, *game) for n, game in enumerate(games)),
         "pool string, time bigint, battle_id bigint, a string, b string, score double",
     )
-    monkeypatch.setattr(elo, "_play_segments", lambda *given, play=elo._play_segments: passes.append(1) or play(*given))
+    play = ratings._play_segments
+    monkeypatch.setattr(ratings, "_play_segments", lambda *given: passes.append(1) or play(*given))
     limit_task_rows(2_000)
-    assert_same(
-        elo.sequential_elo(rows, ["pool"]).select("player", "rating"), plain.elo(games).items(), tolerance=1e-11
-    )
+    assert_same(ratings.sequential_elo(rows).select("player", "rating"), plain.elo(games).items(), tolerance=1e-11)
     assert len(passes) <= 10
 
 

@@ -8,12 +8,9 @@ import numpy as np
 import pytest
 
 from callgauge.operators import neighbours
-from callgauge.operators.neighbours import VectorIndex
-from callgauge.operators.retrieval import keywords
-from callgauge.plans import retrieval
-from callgauge.session import small_table
+from callgauge.plans import api_scoring, retrieval
 from tests.plain.testset import parse, part
-from tests.support import assert_same, grouped, newest_version, once, read_jsonl, records, write_jsonl
+from tests.support import assert_same, grouped, newest_version, once, read_jsonl, records, small_table, write_jsonl
 
 REQUIRED = ["user_name", "api_name", "api_call", "api_version", "api_arguments", "functionality"]
 
@@ -86,10 +83,10 @@ def test_every_record_is_validated(spark, data, out):
 def test_saved_index_serves_later_questions_in_small_tiles(spark, data, make_data, out, monkeypatch, job):
     copies = [data["api_docs"][0] | {"api_id": -n} for n in range(1, 150)]
     catalog = make_data(api_docs=data["api_docs"] + copies, api_questions=data["api_questions"])
-    monkeypatch.setattr("callgauge.operators.retrieval.retrievers._EXACT_CELL_ROWS", 8)
+    monkeypatch.setattr(retrieval, "_EXACT_CELL_ROWS", 8)
     monkeypatch.setattr(neighbours, "_TILE_MEMBERS", 8)
-    monkeypatch.setattr(keywords, "_TILE_POSTINGS", 1500)
-    monkeypatch.setattr(keywords, "_TILE_QUESTIONS", 30)
+    monkeypatch.setattr(retrieval, "_TILE_POSTINGS", 1500)
+    monkeypatch.setattr(retrieval, "_TILE_QUESTIONS", 30)
     getattr(retrieval, job)(spark, catalog.path, out)
     without_catalog = make_data(api_docs=[], api_questions=data["api_questions"])
     assert_same(getattr(retrieval, job)(spark, without_catalog.path, out), catalog.stated(job))
@@ -105,7 +102,7 @@ def test_cells_are_skipped_without_losing_a_neighbour(spark, out, monkeypatch):
     probes, members = (
         small_table(spark, [("s", n, points[n].tolist()) for n in ids], schema) for ids in (range(100), range(100, 900))
     )
-    index, visits = VectorIndex.build(members, out, cell_rows=25), []
+    (members, cells), visits = neighbours.build_index(members, cell_rows=25), []
     monkeypatch.setattr(
         neighbours,
         "search_in_tiles",
@@ -118,9 +115,9 @@ def test_cells_are_skipped_without_losing_a_neighbour(spark, out, monkeypatch):
         for gaps in [np.linalg.norm(points[100:] - points[probe], order, axis=1)]
         for rank, found in enumerate(sorted(zip(gaps.round(9), range(100, 900), gaps))[:4], 1)
     ]
-    found = index.nearest(probes, 4, ["manhattan", "euclidean", "cubic"])
+    found = neighbours.nearest_neighbours(probes, members, cells, 4, ["manhattan", "euclidean", "cubic"])
     assert_same(found.select("id", "metric", "rank", "neighbour", "distance"), expected)
-    assert sum(visits) < 100 * len(index.centres) / 4
+    assert sum(visits) < 100 * cells.count() / 4
 
 
 def test_approximate_search_finds_most_true_neighbours(spark, data):
@@ -182,20 +179,20 @@ def test_prompts_with_other_retrievers_and_counts(spark, data):
 
 
 def test_call_matching(spark, data, matches):
-    assert_same(retrieval.match_api_calls(spark, data.path), [row[:-1] for row in matches])
+    assert_same(api_scoring.match_api_calls(spark, data.path), [row[:-1] for row in matches])
 
 
 def test_benchmark_from_json_lines_reports_what_it_cannot_score(spark, data, matches, tmp_path, out):
     for table in ("api_docs", "api_questions", "api_responses"):
-        write_jsonl(tmp_path / f"{table}.jsonl", data[table])
+        write_jsonl(tmp_path / f"{table}.json", data[table])
     # A made-up line that was cut off in mid-write.
-    with Path(tmp_path / "api_responses.jsonl").open("a") as responses:
+    with Path(tmp_path / "api_responses.json").open("a") as responses:
         responses.write('{"response_id": 1, "mod\n')
     expected = []
     for key, rows in grouped(matches, lambda row: (row[1], row[-1])).items():
         counts = [sum(row[4] == outcome for row in rows) for outcome in ("correct", "hallucinated")]
         expected.append((*key, len(rows), *counts, counts[0] / len(rows), counts[1] / len(rows)))
-    assert_same(retrieval.score_api_benchmark(spark, str(tmp_path), out), expected)
+    assert_same(api_scoring.score_api_benchmark(spark, str(tmp_path), out, input_format="json"), expected)
     assert {row["problem"] for row in read_jsonl(newest_version(out) / "problems.jsonl")} == {
         "unparsed", "unknown_question", "broken_line"
     }

@@ -3,11 +3,10 @@
 import pytest
 
 from callgauge.cli import jobs
-from callgauge.statements import sql_statements
-from tests.support import assert_same
+from tests.support import STATEMENTS, assert_same
 
 
-@pytest.mark.parametrize("name", sql_statements())
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_its_statement(spark, data, name):
     result, expected = jobs()[name](spark, data.path), data.stated(name)
     assert result.columns == list(expected[0])

@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from callgauge.plans.monitoring import undo_pairs
-from callgauge.sources.folders import Versions
-from callgauge.streaming import accuracy, elo, health, memory
+from callgauge.plans.arena import undo_pairs
+from callgauge.sources.folders import finished_versions
+from callgauge.streaming import live
 from tests.plain import ratings, scoring
 from tests.plain.memory import Stores
 from tests.support import assert_same, grouped
@@ -18,7 +19,7 @@ from tests.support import assert_same, grouped
 def replay(spark, data, make_data, out, monkeypatch):
     """Feed a job three files: two in the log's order, then one of very late and repeated rows.
 
-    The job crashes just before its second commit to `table`, and is then started again.
+    The job crashes just before its second write to `table`, and is then started again. Its third batch compacts.
     """
 
     def run(job, log, table, *static):
@@ -32,15 +33,16 @@ def replay(spark, data, make_data, out, monkeypatch):
         arriving.add_file(log, timely[: middle - overlap] + timely[middle : middle + overlap])
         arriving.add_file(log, timely[middle - overlap :])
 
-        def crashing(versions, number=None, commit=Versions.commit):
-            if versions.root.endswith(table) and number == 1:
+        def crashing(writer, path, write_parquet=DataFrameWriter.parquet):
+            if path.endswith(table) and "/v0000000001-" in path:
                 raise InterruptedError
-            return commit(versions, number)
+            write_parquet(writer, path)
 
+        monkeypatch.setattr(live, "COMPACT_EVERY", 2)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            patched.setattr(Versions, "commit", crashing)
+            patched.setattr(DataFrameWriter, "parquet", crashing)
             job(spark, arriving.path, out, files_per_batch=1)
-        assert list(Versions(spark, f"{out}/{table}").committed()) == [0]
+        assert list(finished_versions(spark, out, table)) == [0]
         arriving.add_file(log, [rows[n] for n in late] + draw.sample(rows, 50))
         return job(spark, arriving.path, out, files_per_batch=1)
 
@@ -49,7 +51,7 @@ def replay(spark, data, make_data, out, monkeypatch):
 
 def test_category_accuracy(data, replay):
     groups = grouped(scoring.matched(data), lambda reply: (reply.key[0], reply.category))
-    found = replay(accuracy.stream_category_accuracy, "model_results", "scores", "eval_cases", "model_registry")
+    found = replay(live.stream_category_accuracy, "model_results", "scores", "eval_cases", "model_registry")
     assert_same(found, [(*key, *scoring.score(group)) for key, group in groups.items()])
 
 
@@ -59,23 +61,23 @@ def test_elo(data, replay):
         for category, games in ratings.by_category(data["battles"]).items()
         for agent, rating in ratings.elo(games).items()
     ]
-    assert_same(replay(elo.stream_elo, "battles", "ratings"), expected, tolerance=1e-12)
+    assert_same(replay(live.stream_elo, "battles", "ratings"), expected, tolerance=1e-12)
 
 
 def test_memory_state(data, replay):
-    assert_same(replay(memory.stream_memory_state, "memory_ops", "stores"), Stores(data["memory_ops"]).contents)
+    assert_same(replay(live.stream_memory_state, "memory_ops", "stores"), Stores(data["memory_ops"]).contents)
 
 
 def test_success_rate(data, replay):
-    assert_same(replay(health.stream_success_rate, "agent_runs", "windows"), data.stated("stream_success_rate"))
+    assert_same(replay(live.stream_success_rate, "agent_runs", "windows"), data.stated("stream_success_rate"))
 
 
 def test_success_rate_with_bounded_state(spark, data):
-    assert_same(health.stream_success_rate(spark, data.path, max_lateness="1 day"), data.stated("stream_success_rate"))
+    assert_same(live.stream_success_rate(spark, data.path, max_lateness="1 day"), data.stated("stream_success_rate"))
 
 
 def test_error_feed(data, replay):
-    assert_same(replay(health.stream_error_feed, "agent_runs", "feed"), data.stated("stream_error_feed"))
+    assert_same(replay(live.stream_error_feed, "agent_runs", "feed"), data.stated("stream_error_feed"))
 
 
 def test_undo_table_merges_overlapping_batches_in_any_order(spark, data, make_data, out):

@@ -6,14 +6,12 @@ from itertools import groupby
 import pytest
 from pyspark.errors import PySparkException
 
-from callgauge.functions.prompt_formats import SETTINGS, parse_format_entry_id
-from callgauge.operators.testset.catalog import resolve_categories
-from callgauge.plans import testset
-from callgauge.session import small_table
-from callgauge.sources.readers import load
+from callgauge.plans import function_docs, testset
+from callgauge.plans.testset import FORMAT_SETTINGS, parse_format_entry_id, resolve_categories
+from callgauge.sources.schemas import EVAL_CASES
 from tests.plain import testset as plain
 from tests.plain.testset import items, parse, part
-from tests.support import assert_same, grouped, newest_version, read_jsonl, records
+from tests.support import assert_same, grouped, newest_version, read_jsonl, records, small_table
 
 
 def documents(cases):
@@ -37,7 +35,7 @@ def test_lint(spark, data, out):
     expected = [
         (case["case_id"], n, *finding) for case, n, doc in documents(python_cases(data)) for finding in plain.lint(doc)
     ]
-    assert_same(testset.lint_function_docs(spark, data.path, out), expected)
+    assert_same(function_docs.lint_function_docs(spark, data.path, out), expected)
     assert all(row["path"] in row["message"] for row in read_jsonl(newest_version(out) / "findings.jsonl"))
     assert_same(read_jsonl(newest_version(out) / "flagged_cases.jsonl"), {row[:1] for row in expected})
 
@@ -52,16 +50,17 @@ def test_reserved_names_are_renamed_and_nothing_else_changes(spark, data, out):
         for name in part(options, of=dict) or {}
     ]
     expected = [(*row, f"_{row[-1]}") for row in named if keyword.iskeyword(row[-1])]
-    assert_same(testset.fix_reserved_params(spark, data.path, out), expected)
+    assert_same(function_docs.fix_reserved_params(spark, data.path, out), expected)
 
     folder, changed = newest_version(out), {row[0] for row in expected}
-    rewritten = {case["case_id"]: case for case in records(load(spark, str(folder), "eval_cases"))}
+    written = spark.read.schema(EVAL_CASES).json(f"{folder}/eval_cases.json")
+    rewritten = {case["case_id"]: case for case in records(written)}
     assert all((rewritten[case["case_id"]] != case) == (case["case_id"] in changed) for case in data["eval_cases"])
     odd = next(case for case in cases if case["case_id"] == "simple_python_9000003")
     for field in ("function_docs", "accepted"):
         assert rewritten[odd["case_id"]][field] == odd[field].replace('"from"', '"_from"')
     assert {row["case_id"] for row in read_jsonl(folder / "changed_cases.jsonl")} == changed
-    assert testset.fix_reserved_params(spark, str(folder)).isEmpty()
+    assert function_docs.fix_reserved_params(spark, str(folder), input_format="json").isEmpty()
 
 
 def test_language_hints(spark, data, out):
@@ -71,7 +70,7 @@ def test_language_hints(spark, data, out):
         for name, spec in parameters(doc).items()
         if isinstance(spec, dict)
     ]
-    assert_same(testset.add_language_hints(spark, data.path, out), expected)
+    assert_same(function_docs.add_language_hints(spark, data.path, out), expected)
     assert (
         parameters(written_documents(out, "simple_java_9000001")[0])["Array:integer"].keys() == {"type", "description"}
     )
@@ -86,7 +85,7 @@ def test_schema_types(spark, data, out):
         for case, n, doc in documents(data["eval_cases"])
         for node in plain.schema_nodes(parameters(doc))
     ]
-    assert_same(testset.remap_schema_types(spark, data.path, out), expected)
+    assert_same(function_docs.remap_schema_types(spark, data.path, out), expected)
     deep = parameters(written_documents(out, "simple_python_9000003")[0])["deep"]
     assert (deep["type"], repr(deep["default"])) == ("object", "1.0")
     innermost = {"type": "number", "description": "d This is a float type value.", "enum": [1], "format": "float"}
@@ -125,21 +124,20 @@ def test_format_entry_ids_parse_back(spark, data):
         if e["format"]
     ]
     assert_same(grid, expected)
-    parsed = grid.select(parse_format_entry_id("entry_id").alias("parsed")).select("parsed.*")
-    assert_same(parsed, records(grid.select("entry_index", "case_id", *SETTINGS)))
+    parsed = grid.select(parse_format_entry_id(grid["entry_id"]).alias("parsed")).select("parsed.*")
+    assert_same(parsed, records(grid.select("entry_index", "case_id", *FORMAT_SETTINGS)))
+    malformed = small_table(spark, [[expected[0][0].replace("classic", "modern")]], "id string")
     with pytest.raises(PySparkException, match="malformed format entry id"):
-        small_table(spark, [[expected[0][0].replace("classic", "modern")]], "id string").select(
-            parse_format_entry_id("id")
-        ).collect()
+        malformed.select(parse_format_entry_id(malformed["id"])).collect()
 
 
 def test_names_resolve_to_sorted_distinct_categories(spark, data):
-    cases = load(spark, data.path, "eval_cases")
-    assert resolve_categories(cases, ["web_search", "simple_java", "non_python"]) == [
+    catalog = testset.category_catalog(spark, data.path)
+    assert resolve_categories(catalog, ["web_search", "simple_java", "non_python"]) == [
         "simple_java", "simple_javascript", "web_search_base", "web_search_no_snippet",
     ]
     with pytest.raises(ValueError, match="memory_kv_prereq, nonsense"):
-        resolve_categories(cases, ["live", "nonsense", "memory_kv_prereq"])
+        resolve_categories(catalog, ["live", "nonsense", "memory_kv_prereq"])
 
 
 def test_toolkit_functions(spark, data, out):
