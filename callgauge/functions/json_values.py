@@ -10,6 +10,8 @@ from itertools import chain
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # The types as which `try_variant_get` gives a JSON array or object, and null for any other value.
 LIST = "array<variant>"
 DICT = "map<string, variant>"
@@ -38,7 +40,7 @@ def parse_strictly(text: Column | str, as_type: str = "variant") -> Column:
     rejects such leftovers. Spark would also call an object broken that repeats a key, so this switches the
     session to letting the last value win, as other JSON parsers do.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    SparkSession.active().conf.set(ALLOW_DUPLICATE_KEYS, True)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"end of text":1}]')))
     whole = F.filter(F.array(framed), lambda pair: F.try_variant_get(pair, "$[1]['end of text']", "int").isNotNull())
     return F.try_variant_get(F.get(whole, 0), "$[0]", as_type)

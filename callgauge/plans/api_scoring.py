@@ -309,6 +309,7 @@ def _gram_pairs(responses: DataFrame, questions: DataFrame, longest: int = ORDER
     references = (
         questions.select("question_id", F.array_compact("refs.code").alias("codes"))
         .where(F.array_size("codes") > 0)
+        .repartition("question_id")
         .select("question_id", _gram_sets(F.col("codes"), longest).alias("refs"))
     )
 

@@ -74,10 +74,10 @@ def match_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
     # Spark keeps only the newest write per key in each task before it shuffles, so a hot key does no harm.
     newest_first = Window.partitionBy("model", "entry_id").orderBy(F.desc("written_at"), F.desc("write_id"))
     current = (
-        writes.withColumn("age", F.row_number().over(newest_first))
+        writes.join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
+        .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") == 1)
         .drop("age", "category")
-        .join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
     )
     asked_syntax = F.coalesce(F.regexp_extract("config", r"ret_fmt=(\w+)", 1), F.lit("python"))
     # An entry now has at most one row per registered model, so no key of this join is hot. The entries are

@@ -511,8 +511,13 @@ def convert_set(
 
 def _undistracted_set(docs: DataFrame) -> DataFrame:
     """The set whose contexts hold only the question's own chunk, with the tested model's `answer`."""
-    asked = _fixed_chunks(docs).select("*", F.inline(_question_lines()))
-    return _training_rows(asked.withColumns({"context": F.array("chunk"), "answer": F.col("outcome.model_answer")}))
+    answered = (
+        _fixed_chunks(docs)
+        .select("*", F.inline(_question_lines()))
+        .where(F.col("outcome.cot_answer").isNotNull())
+        .withColumn("context", F.array("chunk"))
+    )
+    return _training_rows(answered).select(*SET_COLUMNS, F.col("outcome.model_answer").alias("answer"))
 
 
 def export_completion(
@@ -522,12 +527,17 @@ def export_completion(
     file_type: str = "jsonl",
     stop_token: str = STOP_TOKEN,
 ) -> DataFrame:
-    """Export the set without distractors as pairs of prompt and completion. See `convert_set` for saved sets."""
+    """Save the `set` without distractors, and export it as pairs of prompt and `completion`.
+
+    Returns the pairs with the key of their question, which the exported files leave out.
+    """
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
+    run_dir = new_version(spark, out_dir)
+    _undistracted_set(docs).write.parquet(f"{run_dir}/set.parquet")
 
-    pairs = _in_format(_undistracted_set(docs), "completion", QUESTION_KEY, stop_token=stop_token)
-    path = f"{new_version(spark, out_dir)}/completion.{file_type}"
-    pairs.drop(*QUESTION_KEY).write.save(path, FILE_FORMATS[file_type])
+    saved = spark.read.parquet(f"{run_dir}/set.parquet")
+    pairs = _in_format(saved, "completion", QUESTION_KEY, stop_token=stop_token)
+    pairs.drop(*QUESTION_KEY).write.save(f"{run_dir}/completion.{file_type}", FILE_FORMATS[file_type])
     return pairs
 
 
@@ -538,7 +548,7 @@ def export_chat(
     file_type: str = "jsonl",
     system_message: str = SYSTEM_MESSAGE,
 ) -> DataFrame:
-    """Export the set without distractors as chat conversations. An empty `system_message` is left out."""
+    """Export the set without distractors as `chat` conversations. An empty `system_message` is left out."""
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
     chats = _in_format(_undistracted_set(docs), "chat", QUESTION_KEY, system_message=system_message)
@@ -548,7 +558,7 @@ def export_chat(
 
 
 def export_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_type: str = "jsonl") -> DataFrame:
-    """Export the set without distractors as evaluation rows: bare context, and both final answers."""
+    """Export the set without distractors as `eval` rows: question, bare context, and both final answers."""
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
     rows = _in_format(_undistracted_set(docs), "eval", QUESTION_KEY)

@@ -51,6 +51,9 @@ def page_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
             lambda nodes: "\n".join(filter(None, (unescape(node).strip() for node in nodes))), na_action="ignore"
         )
 
+    # A table with fewer splits than there are cores is spread first; a larger one is not shuffled.
+    if pages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        pages = pages.repartition(spark.sparkContext.defaultParallelism, "page_id")
     nodes = F.array_remove(F.split("html", f"(?is){_MARKUP}"), "")
     return pages.where(is_fetched).select("page_id", "url", decode_and_join(nodes).alias("text"))
 
@@ -147,7 +150,7 @@ def to_markdown(html: str | None) -> str | None:
 def page_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the pages that have an HTTP address to Markdown, keeping headings, lists, emphasis and links."""
     pages = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet").where(F.col("url").rlike(WEB_ADDRESS))
-    # Parsing costs far more than a shuffle, so a table with fewer splits than there are cores is spread first.
+    # A table with fewer splits than there are cores is spread first; a larger one is not shuffled.
     if pages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         pages = pages.repartition(spark.sparkContext.defaultParallelism, "page_id")
 

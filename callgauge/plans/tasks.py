@@ -347,9 +347,12 @@ def _take_apart(cases: DataFrame) -> DataFrame:
     asked = F.filter(F.coalesce(F.get("question", 0), F.array()), lambda message: message["role"] == "user")
     properties = F.transform("docs", lambda doc: F.map_values(F.try_variant_get(doc, "$.parameters.properties", DICT)))
     required = F.transform("docs", lambda doc: F.try_variant_get(doc, "$.parameters.required", LIST))
-    # Exploding drops the unreadable cases; a filter would have Spark parse every case twice.
+    # Parsing is costly, so the cases are spread evenly first. Exploding then drops the unreadable ones, where a
+    # filter would have Spark parse every case twice.
     return (
-        cases.withColumn("docs", F.explode(F.array_compact(F.array(parse_strictly("function_docs", LIST)))))
+        cases.where(F.col("function_docs").isNotNull())
+        .repartition("case_id")
+        .withColumn("docs", F.explode(F.array_compact(F.array(parse_strictly("function_docs", LIST)))))
         .withColumns(
             {
                 "query": F.array_join(asked["content"], " "),

@@ -84,8 +84,7 @@ def list_entries(cases: DataFrame, formats: bool = True) -> DataFrame:
 
 def category_in_id(entry_id: Column | str) -> Column:
     """The category that an entry id spells out: its head up to any colon, less the trailing index."""
-    name = F.regexp_extract(entry_id, r"\A([^:]*)_", 1)
-    return F.when(name != "", name).otherwise("unknown")
+    return F.coalesce(F.get(F.regexp_extract_all(entry_id, F.lit(r"\A([^:]+)_"), 1), 0), F.lit("unknown"))
 
 
 def with_dependencies(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ tables get just the batch's changes, and every 20th batch a whole copy, so a rea
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS
 from callgauge.operators.ranking import groups_fit_a_task
 from callgauge.plans.arena import UNKNOWN_AGENT
 from callgauge.plans.checks import judge_results
@@ -59,6 +60,8 @@ def stream_category_accuracy(
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
     arriving = spark.readStream.schema(MODEL_RESULTS).option("maxFilesPerTrigger", files_per_batch)
     key = ["model", "category", "entry_id"]
+    # A stream copies the session's settings when it starts, which is before the first reply is parsed.
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
 
     def apply_batch(writes: DataFrame, batch: int) -> None:
         batch_dir = new_version(spark, state_dir, batch)
