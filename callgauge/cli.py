@@ -96,6 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
         # Recording the Python call site of every column operation triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        # There is only one session, and a class loader of its own would slow down code generation.
+        .config("spark.sql.artifact.isolation.enabled", False)
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
 

@@ -525,6 +525,40 @@ def dataflow_match(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return scored
 
 
+def code_similarity(
+    spark: SparkSession,
+    data_dir: str,
+    bleu_weight: float = 0.25,
+    keyword_weight: float = 0.25,
+    syntax_weight: float = 0.25,
+    dataflow_weight: float = 0.25,
+) -> DataFrame:
+    """Combine each model's four program metrics into one weighted `score` (CodeBLEU; Ren et al., 2020).
+
+    The metrics are those of `corpus_bleu`, `keyword_recall_bleu`, `syntax_match` and `dataflow_match`, each
+    over all of the model's programs. One that cannot be computed for a model counts as 0.
+    """
+    bleu = corpus_bleu(spark, data_dir).select("model", "bleu")
+    keywords = keyword_recall_bleu(spark, data_dir).select("model", F.col("score").alias("keyword_recall"))
+    matched_share = F.try_divide(F.sum("matched"), F.sum("total"))
+    syntax = syntax_match(spark, data_dir).groupBy("model").agg(matched_share.alias("syntax"))
+    dataflow = dataflow_match(spark, data_dir).groupBy("model").agg(matched_share.alias("dataflow"))
+
+    score = (
+        bleu_weight * F.col("bleu")
+        + keyword_weight * F.col("keyword_recall")
+        + syntax_weight * F.col("syntax")
+        + dataflow_weight * F.col("dataflow")
+    )
+    return (
+        bleu.join(keywords, "model")
+        .join(syntax, "model", "full")
+        .join(dataflow, "model", "full")
+        .fillna(0.0)
+        .withColumn("score", score)
+    )
+
+
 def strip_code_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove C-style comments and blank lines from every program. Comment marks within quotes are left alone."""
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")

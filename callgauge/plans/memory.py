@@ -23,8 +23,9 @@ from callgauge.operators.ranking import (
     with_ranks,
     with_running_total,
 )
+from callgauge.plans.testset import list_entries
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
-from callgauge.sources.schemas import MEMORY_OPS
+from callgauge.sources.schemas import EVAL_CASES, MEMORY_OPS
 
 STORE = ["model", "scenario", "backend", "tier"]
 CHANGES = ["add", "replace", "remove", "clear"]
@@ -39,6 +40,13 @@ K1 = 1.5
 B = 0.75
 DELTA = 1.0
 
+# What a model is told about its memory before it answers a question.
+MEMORY_PROMPT = (
+    "You have a small core memory, shown below, and a larger archival memory that you can search with your tools. "
+    "Use them to answer questions about earlier conversations.\n\nCore memory:\n%s"
+)
+EMPTY_MEMORY = "(empty)"
+
 # A store's contents, with the time (in microseconds) and id of the last operation that it has seen.
 _STATE = """time bigint, op_id bigint, next_slot int,
     entries array<struct<entry: string, text: string, op_id: bigint, embedding: array<float>>>"""
@@ -107,10 +115,9 @@ def _replay_in_order(steps: DataFrame) -> DataFrame:
     return steps.repartition(*key).sortWithinPartitions(*key, "time", "op_id").mapInArrow(replay, schema)
 
 
-def _replay_in_legs(steps: DataFrame) -> DataFrame:
-    """`_replay_in_order` for logs in which some stores have more steps than a task should read."""
+def _replay_in_legs(steps: DataFrame, leg_steps: int) -> DataFrame:
+    """`_replay_in_order` for stores that have more steps than a task should read."""
     spark, order, is_snapshot = steps.sparkSession, ["time", "op_id"], F.col("op") == "snapshot"
-    leg_steps = int(spark.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
     folder = scratch_folder(spark)
 
     clears = (F.col("op") == "clear").cast("int")
@@ -141,6 +148,7 @@ def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> Data
     `entries` held at that moment, oldest first. Each store ends with a row whose `op` is snapshot.
     Operations that the given snapshot has passed are skipped.
     """
+    ensure_checkpoint_dir(ops.sparkSession)
     entry = F.when(F.col("backend") == "kv", F.col("mem_key")).otherwise(F.col("slot").cast("string"))
     steps = (
         ops.where(F.col("backend").isin("kv", "vector") & F.col("op").isin(*CHANGES, "search"))
@@ -157,12 +165,19 @@ def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> Data
             .unionByName(snapshot.withColumn("op", F.lit("snapshot")), allowMissingColumns=True)
         )
     steps = steps.withColumn("epoch", F.lit(0).cast("bigint"))
-    return _replay_in_order(steps) if groups_fit_a_task(steps, STORE) else _replay_in_legs(steps)
+
+    leg_steps = int(ops.sparkSession.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
+    busy = steps.groupBy(*STORE).count().where(F.col("count") > leg_steps).checkpoint()
+    if busy.isEmpty():
+        return _replay_in_order(steps)
+    if groups_fit_a_task(busy):
+        busy = F.broadcast(busy)
+    in_one_go = _replay_in_order(steps.join(busy, STORE, "left_anti"))
+    return in_one_go.unionByName(_replay_in_legs(steps.join(busy, STORE, "left_semi"), leg_steps))
 
 
 def _replay_backend(spark: SparkSession, ops: DataFrame, backend: str, snapshot_dir: str | None) -> DataFrame:
     """Replay a backend's changes from its saved snapshot, if any, and save the new one with both tiers in a line."""
-    ensure_checkpoint_dir(spark)
     root, snapshot = f"{snapshot_dir or scratch_folder(spark)}/{backend}", None
     if versions := finished_versions(spark, root, "snapshot.jsonl"):
         saved = spark.read.schema(_SNAPSHOT_FILE).json(f"{versions[max(versions)]}/snapshot.jsonl", mode="FAILFAST")
@@ -275,3 +290,32 @@ def memory_vector_search(spark: SparkSession, data_dir: str, count: int = 5) ->
     return _best_entries(searches, F.transform("entries.embedding", inner_product), count).select(
         "op_id", "rank", F.col("entry").cast("int").alias("slot"), "text", "score"
     )
+
+
+def memory_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the system `prompts` with which models answer memory questions: each shows the model's core memory.
+
+    There is one for every key-value or vector question and every model that has changed that backend's
+    memory in the question's scenario. The memory is a JSON object of its entries, oldest first.
+    """
+    ops = spark.read.schema(MEMORY_OPS).parquet(f"{data_dir}/memory_ops.parquet")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+
+    owner, changes = ["model", "scenario", "backend"], ops.where(F.col("op").isin(CHANGES))
+    core_memories = (
+        replay_operations(changes.where(F.col("tier") == "core"))
+        .where((F.col("op") == "snapshot") & (F.array_size("entries") > 0))
+        .select(*owner, F.to_json(F.map_from_arrays("entries.entry", "entries.text")).alias("core_memory"))
+    )
+    owners = changes.where(F.col("backend").isin("kv", "vector")).select(*owner).distinct()
+    questions = list_entries(cases.where(F.col("dataset") == "memory"), formats=False)
+    prompt = F.format_string(MEMORY_PROMPT, F.coalesce("core_memory", F.lit(EMPTY_MEMORY)))
+    prompts = (
+        questions.withColumn("backend", F.regexp_replace("category", "^memory_", ""))
+        .join(owners.join(core_memories, owner, "left"), ["scenario", "backend"])
+        .select("model", "entry_id", "core_memory", prompt.alias("system_prompt"))
+    )
+
+    path = f"{new_version(spark, out_dir)}/prompts.jsonl"
+    prompts.write.json(path)
+    return spark.read.schema(prompts.schema).json(path)

@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import parse_strictly, string_at
+from callgauge.functions.json_values import DICT, parse_strictly, string_at
 from callgauge.sources.folders import ensure_checkpoint_dir, new_version
 from callgauge.sources.schemas import EVAL_CASES, TOOLKIT_DOCS
 
@@ -47,6 +47,9 @@ FORMAT_CONFIGS = [
     )
 ]
 
+# How the output of a tool call starts if the call itself could not be run.
+EXECUTION_ERROR = "Error during execution: "
+
 ANSWER_FORMAT_MESSAGE = (
     "End with one message of the form {'answer': ..., 'context': ...}, holding a short, exact answer and a "
     "sentence on how you found it. If you cannot find the answer, say so in both fields."
@@ -308,3 +311,45 @@ def reshape_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("merged.content").alias("contents"),
         )
     )
+
+
+def accepted_conversations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write out each multi-turn case as the conversation that its accepted calls make, for authors to review.
+
+    A turn has its opening messages, then every accepted call with the tool's output, and last one `state_info`
+    message per tool class with its public attributes. Returns one row per message, and writes the `messages`
+    by dataset. An accepted call should never fail, so the outputs that report an error go to `failed_calls`.
+    """
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+
+    def exchange(call: Column, call_no: Column) -> Column:
+        return F.array(
+            F.struct(F.lit("assistant").alias("role"), call.alias("content")),
+            F.struct(F.lit("tool").alias("role"), F.get("logged.outputs", call_no).alias("content")),
+        )
+
+    def state_info(tool: Column) -> Column:
+        public = F.map_filter(F.try_variant_get(tool["value"], "$", DICT), lambda name, _: ~name.startswith("_"))
+        content = F.to_json(F.create_map(tool["key"], public))
+        return F.when(public.isNotNull(), F.struct(F.lit("state_info").alias("role"), content.alias("content")))
+
+    parts = F.array(
+        F.get("question", "turn"),
+        F.flatten(F.transform("logged.calls", exchange)),
+        F.transform(F.map_entries(parse_strictly("logged.state", DICT)), state_info),
+    )
+    in_order = F.array_compact(F.flatten(F.array_compact(parts)))
+    messages = (
+        cases.where(F.col("dataset").contains("multi_turn"))
+        .select("*", F.posexplode("replay_log").alias("turn", "logged"))
+        .select("case_id", "dataset", "turn", F.posexplode(in_order).alias("message_no", "message"))
+        .select("case_id", "dataset", "turn", "message_no", "message.role", "message.content")
+    )
+
+    run_dir = new_version(spark, out_dir)
+    messages.write.partitionBy("dataset").json(f"{run_dir}/messages.jsonl")
+    written = spark.read.schema(messages.schema).json(f"{run_dir}/messages.jsonl").select(*messages.columns)
+    has_error_field = F.map_contains_key(parse_strictly("content", DICT), "error")
+    failed = written.where((F.col("role") == "tool") & (has_error_field | F.col("content").contains(EXECUTION_ERROR)))
+    failed.write.json(f"{run_dir}/failed_calls.jsonl")
+    return written

@@ -1,10 +1,13 @@
 """Replaying and searching memory stores."""
 
+import json
+
 import pytest
 
 from callgauge.plans import memory
 from tests.plain.memory import Stores
-from tests.support import assert_same, newest_version, read_jsonl, records
+from tests.plain.testset import entries
+from tests.support import assert_same, grouped, newest_version, read_jsonl, records
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +44,20 @@ def test_key_search(spark, data, stores):
 
 def test_vector_search(spark, data, stores):
     assert_same(memory.memory_vector_search(spark, data.path), stores.hits["vector"])
+
+
+def test_prompts_show_what_is_left_in_core_memory(spark, data, stores):
+    left = grouped(stores.contents, lambda row: row[:4])
+    owners = {(op["model"], op["scenario"], op["backend"]) for op in data["memory_ops"] if op["op"] in memory.CHANGES}
+    questions = grouped(entries(data["eval_cases"]), lambda entry: (entry["scenario"], entry["category"]))
+    expected = {
+        (model, entry["entry_id"]): [row[4:6] for row in left[model, scenario, backend, "core"]]
+        for model, scenario, backend in owners
+        if backend in ("kv", "vector")
+        for entry in questions[scenario, f"memory_{backend}"]
+    }
+    found = memory.memory_prompts(spark, data.path).collect()
+    assert len(found) == len(expected) and any(expected.values())
+    for model, entry_id, core_memory, prompt in found:
+        assert list(json.loads(core_memory or "{}").items()) == expected[model, entry_id]
+        assert prompt.endswith(core_memory or memory.EMPTY_MEMORY)

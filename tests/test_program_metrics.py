@@ -176,6 +176,20 @@ def test_dataflow_match(spark, data):
     assert_same(api_scoring.dataflow_match(spark, data.path), expected)
 
 
+def test_similarity_weighs_the_four_metrics(spark, make_data):
+    # Made-up programs: an exact copy of the wanted one, and one that has only half of its tree and no code.
+    program = {"code": "import a from b", "tree": "(m (x (y)))", "flow": [{"name": "a", "relation": "r"}]}
+    data = make_data(
+        api_questions=[{"question_id": 1, "hub": "h", "refs": [program]}],
+        api_responses=[
+            {"response_id": 1, "model": "copy", "question_id": 1} | program,
+            {"response_id": 2, "model": "part", "question_id": 1, "tree": "(x (y))"},
+        ],
+    )
+    found = api_scoring.code_similarity(spark, data.path, 0.1, 0.2, 0.3, 0.4)
+    assert_same(found, [("copy", 1.0, 1.0, 1.0, 1.0, 1.0), ("part", 0.0, 0.0, 0.5, 0.0, 0.15)])
+
+
 def without_comments(code):
     kept = ""
     while code:

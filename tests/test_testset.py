@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from callgauge.plans import function_docs, testset
 from callgauge.plans.testset import FORMAT_SETTINGS, parse_format_entry_id, resolve_categories
 from callgauge.sources.schemas import EVAL_CASES
+from tests import odd_rows
 from tests.plain import testset as plain
 from tests.plain.testset import items, parse, part
 from tests.support import assert_same, grouped, newest_version, read_jsonl, records, small_table
@@ -177,3 +178,31 @@ def test_reshaped_conversations(spark, data):
                 (case["case_id"], number, system, last_user, [m[0] for m in merged], [m[1] for m in merged])
             )
     assert_same(testset.reshape_conversations(spark, data.path), expected)
+
+
+def test_accepted_conversations(spark, data):
+    expected = []
+    for row in (row for row in data["eval_cases"] if "multi_turn" in row["dataset"]):
+        for turn, logged in enumerate(row["replay_log"] or []):
+            opening = [message for asked in row["question"][turn : turn + 1] for message in asked or [] if message]
+            messages, outputs = [tuple(message.values()) for message in opening], iter(part(logged, "outputs") or [])
+            for call in part(logged, "calls") or []:
+                messages += [("assistant", call), ("tool", next(outputs, None))]
+            for name, state in sorted((part(parse(part(logged, "state")), of=dict) or {}).items()):
+                if isinstance(state, dict):
+                    public = {key: value for key, value in state.items() if not key.startswith("_")}
+                    messages.append(("state_info", {name: public}))
+            expected += [(row["case_id"], row["dataset"], turn, n, *message) for n, message in enumerate(messages)]
+    found = sorted(testset.accepted_conversations(spark, data.path).collect())
+    assert [(*row[:-1], parse(row.content) if row.role == "state_info" else row.content) for row in found] == sorted(
+        expected
+    )
+
+
+def test_accepted_calls_that_fail_are_reported(spark, make_data, out):
+    # Made-up tool outputs, two of which report an error.
+    outputs = ['{"error": "no such file"}', '{"note": "error"}', "Error during execution: bad name"]
+    logged = [{"calls": ["a()", "b()", "c()"], "outputs": outputs}]
+    data = make_data(eval_cases=[odd_rows.case("multi_turn_base", 1, replay_log=logged)])
+    testset.accepted_conversations(spark, data.path, out)
+    assert [row["content"] for row in read_jsonl(newest_version(out) / "failed_calls.jsonl")] == outputs[::2]
