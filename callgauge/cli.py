@@ -29,10 +29,26 @@ from callgauge.plans import (
 from callgauge.sources import imports
 from callgauge.streaming import live
 
-_MODULES = [
-    *(imports, testset, function_docs, inference, decoding, checks, leaderboard),
-    *(arena, ratings, memory, retrieval, api_scoring, finetune, pages, tasks, refusal, clusters, live),
-]
+_MODULES = (
+    imports,
+    testset,
+    function_docs,
+    inference,
+    decoding,
+    checks,
+    leaderboard,
+    arena,
+    ratings,
+    memory,
+    retrieval,
+    api_scoring,
+    finetune,
+    pages,
+    tasks,
+    refusal,
+    clusters,
+    live,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -36,22 +36,25 @@ ORDERS = 4
 EPSILON = 0.1
 PLAIN_TOKEN_WEIGHT = 0.2
 
+# What responses and questions are joined on, once the much-answered questions have been split.
+LANE_KEY = ["question_id", "lane"]
+
 # Quoted text with backslash escapes. Possessive loops keep the regex engine's stack flat on long texts.
 _QUOTED = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _NAME_CHARACTER = "[A-Za-z0-9_.]"
 _WHITESPACE = " \t\n\r\f\v"
 
 _RESPONSES_PER_LANE = 1000
+_LANES_PER_PARTITION = 16
 _ANCHOR_LENGTH = 12
 _FEW_APIS = 8
 
 
-def _pair_with_questions(responses: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each response to a known question, once, with the question's columns and spread evenly over the tasks.
+def _split_hot_questions(responses: DataFrame, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The responses without their repeats, and the questions, both partitioned evenly by `LANE_KEY`.
 
-    Costly work follows, so a much-answered question is split into lanes by response, and only its own row is
-    repeated. The questions are never broadcast: Spark would judge their size by the files, and not by what
-    was derived from them.
+    Costly work follows their join, so a much-answered question is split into lanes by response. Only such a
+    question's row is repeated, once per lane; all others have the single lane 0.
     """
     spark = responses.sparkSession
     ensure_checkpoint_dir(spark)
@@ -63,18 +66,19 @@ def _pair_with_questions(responses: DataFrame, questions: DataFrame) -> DataFram
     )
     if groups_fit_a_task(hot):
         hot = F.broadcast(hot)
-    lanes, key = F.coalesce("lanes", F.lit(1)), ["question_id", "lane"]
+
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.least(F.coalesce("lanes", F.lit(1)), F.lit(_LANES_PER_PARTITION * partitions)).cast("bigint")
     salted = (
         responses.distinct()
         .join(hot, "question_id", "left")
         .select(*responses.columns, F.pmod(F.xxhash64("response_id"), lanes).alias("lane"))
-        .repartition(partitions, *key)
     )
     repeated = questions.join(hot, "question_id", "left").select(
         *questions.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
     )
-    return salted.join(repeated.hint("merge"), key).drop("lane")
+    # Spark would judge the questions small enough to broadcast by their files, whatever is derived from them.
+    return salted.repartition(partitions, *LANE_KEY), repeated.repartition(partitions, *LANE_KEY).hint("merge")
 
 
 # Matching calls
@@ -154,20 +158,23 @@ def _match_calls(responses: DataFrame, questions: DataFrame, apis: DataFrame) ->
     start = F.when(colon > 0, colon + 2).otherwise(1)
     end = F.length(section) - F.length(F.substring_index(section, ")", -1))
     unmarked = F.when(F.col("hub") != KEYWORD_HUB, F.col("text"))
+    texts, asked = _split_hot_questions(responses.select("response_id", "model", "question_id", "text"), questions)
     replies = (
-        _pair_with_questions(
-            responses.select("response_id", "model", "question_id", "text"),
-            questions.select("question_id", "hub", "domain"),
-        )
+        texts.join(asked.select(*LANE_KEY, "hub", "domain"), LANE_KEY)
         .withColumn("section", F.substring_index(F.get(F.split("text", CALL_MARKER, 3), 1), PROVIDER_MARKER, 1))
         .withColumn("candidate", F.coalesce(F.substr(section, start, end - start + 1), unmarked))
-        .drop("text", "section")
+        .drop("lane", "text", "section")
         .checkpoint()
     )
     signatures = _signatures(apis).checkpoint()
     anchors = _anchors(signatures).checkpoint()
-
     anchor_lengths = anchors.groupBy("hub", "head").agg(F.collect_set(F.length("anchor")).alias("lengths"))
+    if groups_fit_a_task(anchors):
+        anchors, anchor_lengths = F.broadcast(anchors), F.broadcast(anchor_lengths)
+    else:
+        # Spark splits the partition of a much-called function only in a join of two plain shuffles.
+        anchor_lengths = anchor_lengths.checkpoint()
+
     heads = F.regexp_extract_all("candidate", F.lit(rf"(?<!{_NAME_CHARACTER})({_NAME_CHARACTER}*+)\("), 1)
     pieces = F.flatten(F.transform("lengths", lambda length: _substrings(F.col("candidate"), length)))
     literal_name = F.regexp_replace("name", r"(\p{Punct})", r"\\$1")
@@ -176,7 +183,7 @@ def _match_calls(responses: DataFrame, questions: DataFrame, apis: DataFrame) ->
         replies.withColumn("head", F.explode(F.array_distinct(heads)))
         .join(anchor_lengths, ["hub", "head"])
         .select("response_id", "hub", "head", F.explode(pieces).alias("anchor"))
-        .join(anchors.hint("broadcast" if groups_fit_a_task(anchors) else "merge"), ["hub", "head", "anchor"])
+        .join(anchors, ["hub", "head", "anchor"])
         .select("response_id", "api_id")
         .join(signatures, "api_id")
         .join(replies.select("response_id", "candidate"), "response_id")
@@ -306,12 +313,9 @@ def _gram_pairs(responses: DataFrame, questions: DataFrame, longest: int = ORDER
     Per n-gram length, `totals` counts the program's n-grams and `matches` those that some reference covers.
     """
     programs = responses.where(F.col("code").isNotNull()).select("response_id", "model", "question_id", "code")
-    references = (
-        questions.select("question_id", F.array_compact("refs.code").alias("codes"))
-        .where(F.array_size("codes") > 0)
-        .repartition("question_id")
-        .select("question_id", _gram_sets(F.col("codes"), longest).alias("refs"))
-    )
+    codes = F.array_compact("refs.code")
+    programs, asked = _split_hot_questions(programs, questions.select("question_id", codes.alias("codes")))
+    references = asked.where(F.array_size("codes") > 0).withColumn("refs", _gram_sets(F.col("codes"), longest))
 
     def covered(grams: Column, n: Column) -> Column:
         return F.array_size(F.array_intersect(grams, F.flatten(F.transform("refs", lambda ref: ref[n]))))
@@ -321,7 +325,7 @@ def _gram_pairs(responses: DataFrame, questions: DataFrame, longest: int = ORDER
         "refs", lambda ref: F.struct(F.abs(F.array_size(ref[0]) - own_length), F.array_size(ref[0]).alias("length"))
     )
     return (
-        _pair_with_questions(programs, references)
+        programs.join(references, LANE_KEY)
         .withColumn("own", F.explode(_gram_sets(F.array("code"), longest)))
         .withColumns(
             {
@@ -464,10 +468,11 @@ def syntax_match(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return pa.array(counts, pa.struct({"matched": pa.int32(), "total": pa.int32()}))
 
     programs = responses.where(F.col("tree").isNotNull()).select("response_id", "model", "question_id", "tree")
-    references = questions.select("question_id", F.array_compact("refs.tree").alias("references"))
+    trees = questions.select("question_id", F.array_compact("refs.tree").alias("references"))
+    programs, references = _split_hot_questions(programs, trees)
     score = F.coalesce(F.try_divide("matched", "total"), F.lit(0.0))
     scored = (
-        _pair_with_questions(programs, references)
+        programs.join(references, LANE_KEY)
         .withColumn("counts", count_subtrees("tree", "references"))
         .select("response_id", "model", "counts.matched", "counts.total", "tree")
         .withColumns({"score": score, "error_score": -F.regexp_count("tree", F.lit("ERROR"))})
@@ -509,12 +514,13 @@ def dataflow_match(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
 
     programs = responses.where(F.col("flow").isNotNull()).select("response_id", "model", "question_id", "flow")
-    reference_flows = F.coalesce(F.array_compact("refs.flow"), F.array())
-    references = questions.select("question_id", _edge_sets(reference_flows).alias("refs"))
+    flows = F.coalesce(F.array_compact("refs.flow"), F.array())
+    programs, asked = _split_hot_questions(programs, questions.select("question_id", flows.alias("flows")))
+    references = asked.withColumn("refs", _edge_sets(F.col("flows")))
     matched = F.aggregate("refs", F.lit(0), lambda total, edges: total + F.array_size(F.array_intersect(edges, "own")))
     score = F.coalesce(F.try_divide("matched", "total"), F.lit(0.0))
     scored = (
-        _pair_with_questions(programs, references)
+        programs.join(references, LANE_KEY)
         .withColumn("own", F.explode(_edge_sets(F.array("flow"))))
         .select("response_id", "model", matched.alias("matched"), F.array_size(F.flatten("refs")).alias("total"))
         .withColumn("score", score)

@@ -143,7 +143,7 @@ def _full_run(entries: DataFrame, models: DataFrame) -> DataFrame:
     lanes = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     models_in_lanes = models.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     entries_in_lanes = entries.withColumn("lane", F.pmod(F.xxhash64("entry_id"), lanes))
-    return entries_in_lanes.join(models_in_lanes, "lane", "left").dropna(subset="model").drop("lane")
+    return entries_in_lanes.join(models_in_lanes, "lane").drop("lane")
 
 
 def plan_generation(

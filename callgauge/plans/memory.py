@@ -128,7 +128,7 @@ def _replay_in_legs(steps: DataFrame, leg_steps: int) -> DataFrame:
     in_legs = spark.read.schema(in_legs.schema).parquet(f"{folder}/steps")
 
     handed_on = steps.limit(0)
-    for leg in range(in_legs.agg(F.max("leg")).first()[0] + 1):
+    for leg in range((in_legs.agg(F.max("leg")).first()[0] or 0) + 1):
         own_steps = in_legs.where(F.col("leg") == leg).unionByName(handed_on, allowMissingColumns=True)
         _replay_in_order(own_steps).write.parquet(f"{folder}/replayed/{leg}")
         continuing = in_legs.where(F.col("leg") == leg + 1).select(*STORE, "epoch").distinct()
@@ -141,6 +141,18 @@ def _replay_in_legs(steps: DataFrame, leg_steps: int) -> DataFrame:
     return replayed.where(~is_snapshot).unionByName(last_snapshots)
 
 
+def _continue_from(steps: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Each store's snapshot as its first step, followed by the steps that the snapshot has not passed."""
+    place = F.struct("time", "op_id")
+    return (
+        steps.join(snapshot.select(*STORE, place.alias("reached")), STORE, "left")
+        .where(F.col("reached").isNull() | (place > F.col("reached")))
+        .drop("reached")
+        .unionByName(snapshot.withColumn("op", F.lit("snapshot")), allowMissingColumns=True)
+        .withColumn("epoch", F.lit(0).cast("bigint"))
+    )
+
+
 def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     """Apply operations by time and id, to empty stores or to those of an earlier `snapshot`.
 
@@ -148,7 +160,8 @@ def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> Data
     `entries` held at that moment, oldest first. Each store ends with a row whose `op` is snapshot.
     Operations that the given snapshot has passed are skipped.
     """
-    ensure_checkpoint_dir(ops.sparkSession)
+    spark = ops.sparkSession
+    ensure_checkpoint_dir(spark)
     entry = F.when(F.col("backend") == "kv", F.col("mem_key")).otherwise(F.col("slot").cast("string"))
     steps = (
         ops.where(F.col("backend").isin("kv", "vector") & F.col("op").isin(*CHANGES, "search"))
@@ -156,24 +169,20 @@ def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> Data
         .withColumns({"time": F.unix_micros("ts"), "entry": entry, "key_fits": F.col("mem_key").rlike(KEY_PATTERN)})
         .select(*STORE, "time", "op_id", "op", "entry", "key_fits", "text", "embedding")
     )
-    if snapshot is not None:
-        place = F.struct("time", "op_id")
-        steps = (
-            steps.join(snapshot.select(*STORE, place.alias("reached")), STORE, "left")
-            .where(F.col("reached").isNull() | (place > F.col("reached")))
-            .drop("reached")
-            .unionByName(snapshot.withColumn("op", F.lit("snapshot")), allowMissingColumns=True)
-        )
-    steps = steps.withColumn("epoch", F.lit(0).cast("bigint"))
+    if snapshot is None:
+        snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA).limit(0)
 
-    leg_steps = int(ops.sparkSession.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
+    leg_steps = int(spark.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
     busy = steps.groupBy(*STORE).count().where(F.col("count") > leg_steps).checkpoint()
     if busy.isEmpty():
-        return _replay_in_order(steps)
+        return _replay_in_order(_continue_from(steps, snapshot))
+
+    busy_snapshot = snapshot.join(busy, STORE, "left_semi")
     if groups_fit_a_task(busy):
-        busy = F.broadcast(busy)
-    in_one_go = _replay_in_order(steps.join(busy, STORE, "left_anti"))
-    return in_one_go.unionByName(_replay_in_legs(steps.join(busy, STORE, "left_semi"), leg_steps))
+        busy, busy_snapshot = F.broadcast(busy), F.broadcast(busy_snapshot)
+    quiet_steps = _continue_from(steps.join(busy, STORE, "left_anti"), snapshot.join(busy, STORE, "left_anti"))
+    busy_steps = _continue_from(steps.join(busy, STORE, "left_semi"), busy_snapshot)
+    return _replay_in_order(quiet_steps).unionByName(_replay_in_legs(busy_steps, leg_steps))
 
 
 def _replay_backend(spark: SparkSession, ops: DataFrame, backend: str, snapshot_dir: str | None) -> DataFrame:

@@ -210,16 +210,16 @@ def online_elo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     unusable.write.json(f"{new_version(spark, out_dir)}/quarantine.jsonl", timestampFormat=JSON_TIMESTAMP)
 
     # Inverting the bits of time and id turns the order around.
-    both_ways = F.stack(
-        F.lit(2),
-        *(F.lit("forward"), F.col("time"), F.col("battle_id")),
-        *(F.lit("reverse"), F.bitwise_not("time"), F.bitwise_not("battle_id")),
-    )
+    order = {
+        name: F.when(F.col("pool") == "reverse", F.bitwise_not(name)).otherwise(F.col(name))
+        for name in ("time", "battle_id")
+    }
     games = (
         battles.where(F.col("reason").isNull())
         .select(F.unix_micros("ts").alias("time"), "battle_id", "a", "b", "score")
         .distinct()
-        .select(both_ways.alias("pool", "time", "battle_id"), "a", "b", "score")
+        .withColumn("pool", F.explode(F.lit(["forward", "reverse"])))
+        .withColumns(order)
     )
     ratings = (
         sequential_elo(games)

@@ -37,6 +37,7 @@ IDF_FLOOR = 0.25
 # The approximate search aims above the 90% that it promises, because it is tuned on a sample.
 TARGET_RECALL = 0.96
 
+TERMS_SCHEMA = "hub string, token string, idf double, mean_length double"
 POSTINGS_SCHEMA = "hub string, token string, api_id bigint, weight double"
 MEMBERS_SCHEMA = "space string, id bigint, vector array<double>, cell int"
 
@@ -91,8 +92,8 @@ def ingest_api_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return checked.drop("record", "embedding")
 
 
-def _postings(apis: DataFrame) -> DataFrame:
-    """The `weight` that each token adds to the BM25 score of each record. Tokens lie between single spaces."""
+def _term_statistics(apis: DataFrame) -> DataFrame:
+    """The `idf` of each token in its hub, with the hub's `mean_length`. Tokens lie between single spaces."""
     tokens, holders = F.split("record", " "), F.col("holders")
     hubs = apis.groupBy("hub").agg(F.count("*").alias("records"), F.avg(F.array_size(tokens)).alias("mean_length"))
     vocabulary = (
@@ -103,8 +104,13 @@ def _postings(apis: DataFrame) -> DataFrame:
         .withColumn("idf", F.ln((F.col("records") - holders + 0.5) / (holders + 0.5)))
     )
     floors = vocabulary.groupBy("hub").agg((IDF_FLOOR * F.avg("idf")).alias("floor"))
+    idf = F.when(F.col("idf") < 0, F.col("floor")).otherwise(F.col("idf"))
+    return vocabulary.join(floors, "hub").select("hub", "token", idf.alias("idf"), "mean_length")
 
-    idf, frequency = F.when(F.col("idf") < 0, F.col("floor")).otherwise(F.col("idf")), F.col("frequency")
+
+def _postings(apis: DataFrame, terms: DataFrame) -> DataFrame:
+    """The `weight` that each token adds to the BM25 score of each record that holds it."""
+    tokens, idf, frequency = F.split("record", " "), F.col("idf"), F.col("frequency")
     damping = K1 * (1 - B + B * F.col("length") / F.col("mean_length"))
     return (
         without_surplus_copies(apis.select("hub", "api_id", "record"), ["hub", "record"], F.desc("api_id"))
@@ -112,7 +118,7 @@ def _postings(apis: DataFrame) -> DataFrame:
         .withColumn("token", F.explode("tokens"))
         .groupBy("hub", "api_id", "length", "token")
         .agg(F.count("*").alias("frequency"))
-        .join(vocabulary.join(floors, "hub"), ["hub", "token"], "left")
+        .join(terms, ["hub", "token"], "left")
         .select("hub", "token", "api_id", (idf * (K1 + 1) * frequency / (frequency + damping)).alias("weight"))
     )
 
@@ -173,7 +179,7 @@ def bm25_top_apis(
     """Retrieve the best API records for every question by BM25 over their raw text, exactly.
 
     Common words link nearly every question to nearly every record, so joining on tokens would emit all pairs.
-    Instead the postings are sharded by record and searched where they lie.
+    Instead the index's `postings` are sharded by record and searched where they lie.
     """
     if not 1 <= count <= MAX_RESULTS:
         raise ValueError(f"an index serves from 1 to {MAX_RESULTS} results per search, not {count}")
@@ -185,7 +191,9 @@ def bm25_top_apis(
     else:
         index = new_version(spark, index_dir)
         apis = spark.read.load(f"{data_dir}/api_docs.{input_format}", input_format, API_DOCS, mode="FAILFAST")
-        _postings(apis).write.parquet(f"{index}/postings")
+        _term_statistics(apis).write.parquet(f"{index}/terms")
+        terms = spark.read.schema(TERMS_SCHEMA).parquet(f"{index}/terms")
+        _postings(apis, terms).write.parquet(f"{index}/postings")
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings")
 
     found = search_in_tiles(

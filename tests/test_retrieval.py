@@ -92,7 +92,9 @@ def test_saved_index_serves_later_questions_in_small_tiles(spark, data, make_dat
     assert_same(getattr(retrieval, job)(spark, without_catalog.path, out), catalog.stated(job))
 
 
-def test_cells_are_skipped_without_losing_a_neighbour(spark, out, monkeypatch):
+@pytest.mark.parametrize("trained_cells", [1024, 2], ids=["trained centres", "sampled centres"])
+def test_cells_are_skipped_without_losing_a_neighbour(spark, monkeypatch, trained_cells):
+    monkeypatch.setattr(neighbours, "_MAX_TRAINED_CELLS", trained_cells)
     draw = np.random.default_rng(3)
     points = np.column_stack(
         [draw.normal(size=(900, 2)) + 9 * draw.integers(0, 4, (900, 2)), draw.integers(0, 2, 900), np.ones(900)]
@@ -178,7 +180,10 @@ def test_prompts_with_other_retrievers_and_counts(spark, data):
         retrieval.build_retrieval_prompts(spark, data.path, retriever="guess")
 
 
-def test_call_matching(spark, data, matches):
+@pytest.mark.parametrize("task_rows", [100_000, 2], ids=["broadcast", "salted and shuffled"])
+def test_call_matching(spark, data, matches, limit_task_rows, monkeypatch, task_rows):
+    limit_task_rows(task_rows)
+    monkeypatch.setattr(api_scoring, "_RESPONSES_PER_LANE", task_rows)
     assert_same(api_scoring.match_api_calls(spark, data.path), [row[:-1] for row in matches])
 
 
