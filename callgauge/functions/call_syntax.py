@@ -1,13 +1,12 @@
-"""Reading the calls out of one model reply, with the standard library's parsers. Nothing is ever executed.
+"""Parsing the text of function calls with the standard library. Nothing is ever executed.
 
-This is the only step of scoring that leaves the JVM: Spark cannot parse Python source, and its JSON parser
-forgets the order of arguments.
+Spark finds the call text in a reply, but it cannot parse Python source, and its JSON parser forgets the order
+of arguments and the difference between 2 and 2.0.
 """
 
 import ast
 import json
 import operator
-import re
 import warnings
 from typing import Any
 from xml.etree import ElementTree
@@ -48,20 +47,8 @@ def _json_like(value: Any) -> Any:
     return _expect(value, str, int, float, bool, type(None))
 
 
-def _between(text: str, opening: str, closing: str) -> str:
-    start = text.index(opening) + len(opening)
-    return text[start : text.index(closing, start)]
-
-
-def _prepared(reply: Any, tagged: bool) -> str:
-    text = _expect(reply, str).strip("`\n ")
-    text = text if text.startswith("[") else f"[{text}"
-    text = text if text.endswith("]") else f"{text}]"
-    return _between(text, "<TOOLCALL>", "</TOOLCALL>").strip() if tagged else text
-
-
-def _native_calls(reply: Any) -> list[Call]:
-    firsts = [list(_expect(item, dict).items())[0] for item in _expect(reply, list)]
+def _native_calls(text: str) -> list[Call]:
+    firsts = [list(_expect(item, dict).items())[0] for item in _expect(loads(text), list)]
     return [(name, json.loads(_expect(arguments, str), **_STRICT_JSON)) for name, arguments in firsts]
 
 
@@ -104,20 +91,14 @@ def _python_calls(text: str) -> list[Call]:
 
 
 def _json_calls(text: str) -> list[Call]:
-    if 0 <= text.find("[") < text.rfind("]"):
-        text = text[text.find("[") : text.rfind("]") + 1]
-    opening = re.search(r"\[\s*\{", text)
-    if closing := opening and re.compile(r"\}\s*\]").search(text, opening.end()):
-        text = text[opening.start() : closing.end()]
     items = loads(text)
     objects = [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
     return [(_expect(item["function"], str), item["parameters"]) for item in objects]
 
 
 def _xml_calls(text: str, verbose: bool) -> list[Call]:
-    root = ElementTree.fromstring(f"<functions>{_between(text, '<functions>', '</functions>')}</functions>")
     calls = []
-    for function in root.findall("function"):
+    for function in ElementTree.fromstring(text).findall("function"):
         holder = next(function.iterfind("params"), function) if verbose else function
         arguments = {}
         for param in holder.findall("param"):
@@ -135,22 +116,23 @@ def loads(text: str | None) -> Any:
         return None
 
 
-def read_calls(reply: Any, syntax: str, tagged: bool = False) -> tuple[str, list[Call] | None]:
-    """The status of a reply (ok, wrong_format or failed) and, if it is ok, its calls.
+def parse_calls(text: str | None, syntax: str) -> tuple[str, list[Call] | None]:
+    """The status of a call text (ok, wrong_format or failed) and, if it is ok, its calls.
 
-    `syntax` is native, python, json, verbose_xml or concise_xml. With `tagged`, only the text within
-    <TOOLCALL> tags counts.
+    `syntax` is native, python, json, verbose_xml or concise_xml.
     """
+    if text is None:
+        return "failed", None
     try:
         with warnings.catch_warnings(action="ignore"):
             if syntax == "native":
-                calls = _native_calls(reply)
+                calls = _native_calls(text)
             elif syntax == "python":
-                calls = _python_calls(_prepared(reply, tagged))
+                calls = _python_calls(text)
             elif syntax == "json":
-                calls = _json_calls(_prepared(reply, tagged))
+                calls = _json_calls(text)
             else:
-                calls = _xml_calls(_prepared(reply, tagged), verbose=syntax == "verbose_xml")
+                calls = _xml_calls(text, verbose=syntax == "verbose_xml")
     except _UNREADABLE:
         return "failed", None
     return ("ok", calls) if all(isinstance(arguments, dict) for _, arguments in calls) else ("wrong_format", None)

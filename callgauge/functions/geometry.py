@@ -42,7 +42,7 @@ def distances(left: np.ndarray, right: np.ndarray, order: float) -> np.ndarray:
     return combined if np.isinf(order) or order == 1 else combined ** (1 / order)
 
 
-def cluster_sums(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:
+def _cluster_sums(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:
     """Per cluster, the weighted sum of each coordinate and then the sum of the weights."""
     columns = [*(points.T * weights), weights]
     return np.column_stack([np.bincount(labels, column, clusters) for column in columns])
@@ -70,7 +70,7 @@ def seed_centres(
             squares = squared_distances(points, centres)
             labels = squares.argmin(axis=1)
             spread = weights @ squares[np.arange(len(points)), labels]
-            sums = cluster_sums(points, weights, labels, len(centres))
+            sums = _cluster_sums(points, weights, labels, len(centres))
             if not sums[:, -1].all() or spread >= best[0] * (1 - 1e-5):
                 break
             best, centres = (spread, centres), sums[:, :-1] / sums[:, -1:]

@@ -425,7 +425,6 @@ def _with_agentic_verdict(decoded: DataFrame) -> DataFrame:
         pattern = F.concat(F.lit(_WORD_BOUNDARY), literal, F.lit(_WORD_BOUNDARY))
         return F.col("plain_message").contains(answer) & F.regexp_like("plain_message", pattern)
 
-    steps = F.when(F.array_size("turns") == 1, F.try_variant_get(F.get("turns", 0), "$", LIST))
     message = string_at(F.get("steps", "chat_step"))
     answers = F.transform(parse_strictly("accepted", LIST), lambda answer: plain(string_at(answer)))
     error = (
@@ -434,12 +433,8 @@ def _with_agentic_verdict(decoded: DataFrame) -> DataFrame:
         .when(F.exists(answers, is_in_message), None)
         .otherwise("answer_not_found")
     )
-    return (
-        decoded.withColumn("turns", F.when(F.col("category").rlike(AGENTIC), parse_strictly("result", LIST)))
-        .withColumn("steps", steps)
-        .withColumns({"last_message": F.when(message != "", message), "plain_message": plain(message)})
-        .withColumn("agentic_error", error)
-    )
+    messages = {"last_message": F.when(message != "", message), "plain_message": plain(message)}
+    return decoded.withColumns(messages).withColumn("agentic_error", error)
 
 
 def check_agentic_answers(spark: SparkSession, data_dir: str) -> DataFrame:

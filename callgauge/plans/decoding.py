@@ -14,17 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from callgauge.functions.call_syntax import loads, read_calls
-from callgauge.functions.json_values import DICT, parse_strictly, string_at
+from callgauge.functions.call_syntax import loads, parse_calls
+from callgauge.functions.json_values import DICT, LIST, parse_strictly, string_at
 from callgauge.plans.testset import AGENTIC, CONVERSATIONAL, category_in_id, list_entries
 from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS
 
-DECODED_SCHEMA = """
-    status string,
-    calls array<struct<name: string, args: array<struct<param: string, kind: string, value: string>>>>,
-    chat_step int"""
+DECODED_TYPE = """array<struct<
+    status: string,
+    calls: array<struct<name: string, args: array<struct<param: string, kind: string, value: string>>>>>>"""
 
 CALL_MARKER = "<<function>>"
 WHITESPACE = " \t\n\r\f\v"
@@ -74,10 +73,11 @@ def match_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
     # Spark keeps only the newest write per key in each task before it shuffles, so a hot key does no harm.
     newest_first = Window.partitionBy("model", "entry_id").orderBy(F.desc("written_at"), F.desc("write_id"))
     current = (
-        writes.join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
+        writes.drop("category")
+        .join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
         .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") == 1)
-        .drop("age", "category")
+        .drop("age")
     )
     asked_syntax = F.coalesce(F.regexp_extract("config", r"ret_fmt=(\w+)", 1), F.lit("python"))
     # An entry now has at most one row per registered model, so no key of this join is hot. The entries are
@@ -90,6 +90,46 @@ def match_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
     )
 
 
+def _inside(text: Column, pattern: str) -> Column:
+    """The first group of `pattern` if the whole text matches it, else null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"(?s)\A(?:{pattern})\z"), 1), 0)
+
+
+def _as_call_list(reply: Column) -> Column:
+    """A text reply without code fences, and within square brackets."""
+    return F.concat(F.lit("["), F.regexp_replace(F.btrim(reply, F.lit("`\n ")), r"\A\[|\]\z", ""), F.lit("]"))
+
+
+def _with_call_text(matched: DataFrame) -> DataFrame:
+    """Add `call_text`, the part of a single-turn reply that should hold its calls; null if there is none.
+
+    That is all of a native reply. A text reply is narrowed down to its tags, if it was asked for them, and
+    then to its list of JSON objects or its XML element.
+    """
+
+    def first_span(text: Column, opening: str, closing: str) -> Column:
+        return _inside(text, f"(?>.*?(?={opening}))({opening}.*?{closing}).*")
+
+    syntax, listed, text = F.col("syntax"), F.col("listed"), F.col("text")
+    single_turn = ~F.col("category").rlike(CONVERSATIONAL)
+    with_tags = first_span(listed, "<TOOLCALL>", "</TOOLCALL>")
+    in_tags = _inside(with_tags, r"(?U)<TOOLCALL>\s*+((?:.*\S)?)\s*</TOOLCALL>")
+    json_list = F.coalesce(first_span(text, r"\[\s*\{", r"\}\s*\]"), _inside(text, r"[^\[]*+(\[.*\]).*"), text)
+    call_text = (
+        F.when(syntax == "native", F.col("result"))
+        .when(syntax == "python", text)
+        .when(syntax == "json", json_list)
+        .otherwise(first_span(text, "<functions>", "</functions>"))
+    )
+    return (
+        matched.withColumn("reply", F.when(single_turn & (syntax != "native"), parse_strictly("result")))
+        .withColumn("listed", _as_call_list(string_at("reply")))
+        .withColumn("text", F.when(F.col("tagged"), in_tags).otherwise(listed))
+        .withColumn("call_text", F.when(single_turn, call_text))
+        .drop("reply", "listed", "text")
+    )
+
+
 def _storable(text: str) -> str:
     """Escape lone surrogates, which a JSON or Python escape can produce but UTF-8 cannot hold."""
     return text if text.isascii() else text.encode("utf-8", "backslashreplace").decode()
@@ -102,8 +142,8 @@ def _kind_and_json(value: Any) -> tuple[str, str]:
     return _KINDS.get(type(value), "null"), _storable(_COMPACT_JSON.encode(value))
 
 
-def _typed_calls(reply: Any, syntax: str, tagged: bool) -> tuple[str, list | None]:
-    status, calls = read_calls(reply, syntax, tagged)
+def _typed_calls(text: str | None, syntax: str) -> tuple[str, list | None]:
+    status, calls = parse_calls(text, syntax)
     if calls is None:
         return status, None
     try:
@@ -115,39 +155,40 @@ def _typed_calls(reply: Any, syntax: str, tagged: bool) -> tuple[str, list | Non
         return "failed", None
 
 
-def _last_chat_step(reply: Any, syntax: str) -> int | None:
-    match reply:
-        case [list(steps)]:
-            return next((at for at in reversed(range(len(steps))) if not read_calls(steps[at], syntax)[1]), None)
-    return None
-
-
 def decode_replies(matched: DataFrame) -> DataFrame:
-    """Add what each matched result says, in the only step of scoring that leaves the JVM.
+    """Add what each matched result says. Parsing the call texts is the only step of scoring outside the JVM.
 
     A single-turn result gets a `status` (ok, wrong_format or failed) and, if ok, its `calls`; each argument
-    has its kind and its value as compact JSON. A web-search or memory result gets `chat_step`, the position
-    of its last step that is no call.
+    has its kind and its value as compact JSON. A web-search or memory result of exactly one turn gets that
+    turn's `steps`, and `chat_step`, the position of the last one that is no call.
     """
-    schema = StructType.fromDDL(DECODED_SCHEMA)
-    arrow_type = to_arrow_type(schema)
+    arrow_type = to_arrow_type(DataType.fromDDL(DECODED_TYPE))
 
-    @F.arrow_udf(schema)
-    def decode(results: pa.Array, shapes: pa.Array, syntaxes: pa.Array, tags: pa.Array) -> pa.Array:
+    @F.arrow_udf(DECODED_TYPE)
+    def decode(text_lists: pa.Array, syntaxes: pa.Array) -> pa.Array:
         # A batch holds all models' replies to an entry, and many of those are the same.
-        @cache
-        def decode_one(result: str | None, shape: str | None, syntax: str, tagged: bool) -> tuple | None:
-            if shape == "calls":
-                return *_typed_calls(loads(result), syntax, tagged), None
-            return (None, None, _last_chat_step(loads(result), syntax)) if shape == "steps" else None
+        typed_calls, rows = cache(_typed_calls), zip(text_lists.to_pylist(), syntaxes.to_pylist())
+        return pa.array([[typed_calls(text, syntax) for text in texts] for texts, syntax in rows], arrow_type)
 
-        columns = (column.to_numpy(zero_copy_only=False) for column in (results, shapes, syntaxes, tags))
-        return pa.array(list(map(decode_one, *columns)), arrow_type)
+    def step_text(step: Column, written: Column) -> Column:
+        as_native = F.when(F.try_variant_get(step, "$", LIST).isNotNull(), written)
+        return F.when(F.col("syntax") == "native", as_native).otherwise(_as_call_list(string_at(step)))
 
-    category = F.col("category")
-    shape = F.when(~category.rlike(CONVERSATIONAL), "calls").when(category.rlike(AGENTIC), "steps")
-    decoded = decode(F.when(shape.isNotNull(), F.col("result")), shape, "syntax", "tagged")
-    return matched.withColumn("decoded", decoded).select("*", "decoded.*").drop("decoded")
+    only_turn = F.when(F.array_size("turns") == 1, F.try_variant_get(F.get("turns", 0), "$", LIST))
+    step_texts = F.zip_with("steps", F.get(F.from_json("result", "array<array<string>>"), 0), step_text)
+    texts = F.when(F.col("steps").isNull(), F.array("call_text")).otherwise(F.coalesce(step_texts, F.array()))
+    chat_steps = F.transform("decoded", lambda step, at: F.when(F.get(step["calls"], 0).isNull(), at))
+    return (
+        _with_call_text(matched)
+        .withColumn("turns", F.when(F.col("category").rlike(AGENTIC), parse_strictly("result", LIST)))
+        .withColumn("steps", only_turn)
+        # Exploding keeps the optimizer from copying all of the above into the arguments of the UDF.
+        .withColumn("texts", F.explode(F.array(texts)))
+        .withColumn("decoded", decode("texts", "syntax"))
+        .withColumns({name: F.get("decoded", 0)[name] for name in ("status", "calls")})
+        .withColumn("chat_step", F.array_max(chat_steps))
+        .drop("call_text", "turns", "texts", "decoded")
+    )
 
 
 def decode_native_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,20 +257,19 @@ def render_call_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
     @F.arrow_udf("array<string>")
-    def render(results: pa.Array, syntaxes: pa.Array, tags: pa.Array) -> pa.Array:
+    def render(texts: pa.Array, syntaxes: pa.Array) -> pa.Array:
         @cache
-        def render_one(result: str | None, syntax: str, tagged: bool) -> list[str]:
+        def sources(text: str | None, syntax: str) -> list[str]:
             try:
-                return [_storable(_call_source(*call)) for call in read_calls(loads(result), syntax, tagged)[1] or []]
+                return [_storable(_call_source(*call)) for call in parse_calls(text, syntax)[1] or []]
             except (ValueError, RecursionError):
                 return []
 
-        columns = (column.to_numpy(zero_copy_only=False) for column in (results, syntaxes, tags))
-        return pa.array(list(map(render_one, *columns)), pa.list_(pa.string()))
+        return pa.array(list(map(sources, texts.to_pylist(), syntaxes.to_pylist())), pa.list_(pa.string()))
 
     entries = list_entries(cases).where(~F.col("category").rlike(CONVERSATIONAL))
-    return match_results(writes, entries, registry).select(
-        "model", "entry_id", F.posexplode(render("result", "syntax", "tagged")).alias("call_no", "call_text")
+    return _with_call_text(match_results(writes, entries, registry)).select(
+        "model", "entry_id", F.posexplode(render("call_text", "syntax")).alias("call_no", "call_text")
     )
 
 
@@ -253,11 +293,6 @@ def split_delimited_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _inside(text: Column, pattern: str) -> Column:
-    """The first group of `pattern` if the whole text matches it, else null."""
-    return F.get(F.regexp_extract_all(text, F.lit(rf"(?s)\A(?:{pattern})\z"), 1), 0)
-
-
 def _scalar_json(text: Column, tag: Column, forms: dict[str, str]) -> Column:
     """The JSON text of a number or boolean that has the form of its tag, else null."""
     tagged_forms = "|".join(f"{name}:(?:{form})" for name, form in forms.items())

@@ -7,8 +7,8 @@ import re
 from collections import Counter
 from functools import cached_property
 
-from callgauge.functions.call_syntax import read_calls
 from tests.plain import literals
+from tests.plain.replies import read_calls
 from tests.plain.testset import entries, items, parse, part
 
 KINDS = {

@@ -4,10 +4,10 @@ import json
 
 import pytest
 
-from callgauge.functions.call_syntax import read_calls
 from callgauge.plans import checks, decoding
 from tests.odd_rows import JAVA_LITERALS, JS_LITERALS, case, model, write
 from tests.plain import literals, scoring
+from tests.plain.replies import read_calls
 from tests.plain.testset import items, parse, part
 from tests.support import assert_same, records
 

@@ -3,9 +3,11 @@
 import json
 from functools import reduce
 
-from callgauge.plans import api_scoring, checks, finetune, function_docs, memory, pages
+import pytest
+
+from callgauge.plans import api_scoring, checks, decoding, finetune, function_docs, memory, pages
 from tests.odd_rows import case, document, listing, model, operation, write
-from tests.support import assert_same
+from tests.support import assert_same, small_table
 
 REPEATS = 40_000
 
@@ -58,6 +60,21 @@ def test_arguments(spark, make_data):
     assert_same(found, [("simple_python", None), ("simple_javascript", "value_error:list/tuple")])
 
 
+@pytest.mark.parametrize(
+    ("syntax", "call"),
+    [
+        ("python", "f()"),
+        ("json", '[{"function": "f", "parameters": {}}]'),
+        ("concise_xml", '<functions><function name="f"/></functions>'),
+    ],
+)
+def test_calls_after_long_chat(spark, syntax, call):
+    found, unclosed = f"{'so [ ' * REPEATS}<TOOLCALL>{call}{' ' * REPEATS}</TOOLCALL>", "<TOOLCALL>[{" * REPEATS
+    rows = [("parallel", json.dumps(reply), syntax, True) for reply in (found, unclosed)]
+    matched = small_table(spark, rows, "category string, result string, syntax string, tagged boolean")
+    assert [row.status for row in decoding.decode_replies(matched).select("status").collect()] == ["ok", "failed"]
+
+
 def test_memory_keys(spark, make_data):
     data = make_data(memory_ops=[operation("add", mem_key="a" + "_b" * REPEATS + ending) for ending in ("", "!")])
     assert [row.outcome for row in sorted(memory.replay_kv_memory(spark, data.path).collect())] == ["ok", "bad_key"]
