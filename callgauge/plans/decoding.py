@@ -71,6 +71,7 @@ def match_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
         writes = writes.where(spelled.isin(wanted))
 
     # Spark keeps only the newest write per key in each task before it shuffles, so a hot key does no harm.
+    # Writes from the result store bring a category of their own, but the entry's is the one that counts.
     newest_first = Window.partitionBy("model", "entry_id").orderBy(F.desc("written_at"), F.desc("write_id"))
     current = (
         writes.drop("category")
@@ -175,6 +176,7 @@ def decode_replies(matched: DataFrame) -> DataFrame:
         return F.when(F.col("syntax") == "native", as_native).otherwise(_as_call_list(string_at(step)))
 
     only_turn = F.when(F.array_size("turns") == 1, F.try_variant_get(F.get("turns", 0), "$", LIST))
+    # VARIANT sorts keys, so the steps of a native model are also read as they were written.
     step_texts = F.zip_with("steps", F.get(F.from_json("result", "array<array<string>>"), 0), step_text)
     texts = F.when(F.col("steps").isNull(), F.array("call_text")).otherwise(F.coalesce(step_texts, F.array()))
     chat_steps = F.transform("decoded", lambda step, at: F.when(F.get(step["calls"], 0).isNull(), at))

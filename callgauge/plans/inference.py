@@ -37,6 +37,7 @@ SELECTION_SCHEMA = "model string, category string, entry_ids array<string>"
 # How the result of a failed inference starts.
 FAILURE_PREFIX = "Error during inference: "
 
+_FEW_MODELS = 1000
 _IDS_PER_LINE = 10_000
 
 
@@ -53,7 +54,9 @@ def stored_writes(spark: SparkSession, result_dir: str) -> DataFrame:
             parts.append(f"{folder}/changes")
     if not parts:
         return spark.read.schema(STORE_SCHEMA).json([])
-    return reduce(DataFrame.unionByName, [spark.read.schema(STORE_SCHEMA).json(part) for part in parts])
+    # A path cannot hold an empty name, so Spark reads one back as null.
+    versions = [spark.read.schema(STORE_SCHEMA).json(part, mode="FAILFAST") for part in parts]
+    return reduce(DataFrame.unionByName, versions).fillna("", "model_dir")
 
 
 def store_results(
@@ -83,12 +86,16 @@ def store_results(
         .when(category.contains("web_search"), "agentic")
         .otherwise("non_live")
     )
-    fresh = (
-        log.dropDuplicates(["write_id"])
-        .join(known, "write_id", "left_anti")
-        .withColumns({"model_dir": F.translate("model", "/", "_"), "category": category_in_id("entry_id")})
+    arrived = (
+        log.withColumn("model_dir", F.translate("model", "/", "_"))
+        .withColumn("category", category_in_id("entry_id"))
         .withColumn("folder", folder)
     )
+
+    # A batch is mostly about a few models, and only their files can hold its writes already.
+    model_dirs = [row.model_dir for row in arrived.select("model_dir").distinct().take(_FEW_MODELS + 1)]
+    held = known.where(F.col("model_dir").isin(model_dirs)) if len(model_dirs) <= _FEW_MODELS else known
+    fresh = arrived.dropDuplicates(["write_id"]).join(held, "write_id", "left_anti")
     rows, table = (fresh.unionByName(known), "whole") if compact else (fresh, "changes")
     # Ranges gather a subfolder's rows into few files, yet split one that is too large for a task.
     (

@@ -94,8 +94,10 @@ def with_dependencies(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `depends_on`: the prerequisites among `entries` that must fill the memory store first, in order.
 
     Those share the entry's scenario, backend and `by` columns. Entries outside any chain bypass the join,
-    where their null scenario would be one huge key.
+    where their null scenario would be one huge key. The chains are checkpointed, because Spark splits the
+    partition of a very common scenario only in a join of two plain shuffles.
     """
+    ensure_checkpoint_dir(entries.sparkSession)
     in_chain = F.col("dataset").isin("memory", "memory_prereq") & F.col("scenario").isNotNull()
     linked = entries.where(in_chain).withColumn("backend", F.replace("category", F.lit("_prereq")))
     key = [*by, "scenario", "backend"]
@@ -104,9 +106,11 @@ def with_dependencies(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         linked.where(F.col("dataset") == "memory_prereq")
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(place)).alias("chain"))
+        .checkpoint()
     )
     earlier = F.filter(F.coalesce("chain", F.array()), lambda link: (F.col("dataset") == "memory") | (link < place))
-    dependent = linked.join(chains, key, "left").select(*entries.columns, earlier["entry_id"].alias("depends_on"))
+    chained = linked.join(chains.hint("merge"), key, "left")
+    dependent = chained.select(*entries.columns, earlier["entry_id"].alias("depends_on"))
     return dependent.unionByName(entries.where(~in_chain).withColumn("depends_on", F.array()))
 
 

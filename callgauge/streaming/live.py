@@ -347,8 +347,11 @@ def stream_error_feed(
 
     def apply_batch(failures: DataFrame, batch: int) -> None:
         shown = spark.read.schema(FEED).parquet(*_table_parts(spark, state_dir, "feed", batch)[-1:])
+        # The batch is cut down by its ids alone, so that long outputs are shuffled only if they make the feed.
+        newest_ids = failures.select("run_id").distinct().orderBy(F.desc("run_id")).limit(length)
         feed = (
-            failures.unionByName(shown.drop("feed_no"))
+            failures.join(F.broadcast(newest_ids), "run_id")
+            .unionByName(shown.drop("feed_no"))
             .distinct()
             .orderBy(F.desc("run_id"))
             .limit(length)

@@ -5,10 +5,10 @@ import json
 import pandas as pd
 import pytest
 
-from callgauge.plans import leaderboard, retrieval
+from callgauge.plans import leaderboard, ratings, retrieval, testset
 from callgauge.sources import imports
 from tests.odd_rows import document, model
-from tests.support import assert_same, records
+from tests.support import assert_same, records, write_jsonl
 
 QUESTION = [[{"role": "user", "content": "Go."}]]
 
@@ -80,6 +80,20 @@ def test_tables_read_the_same_from_csv_and_nested_json(spark, data, tmp_path, ou
     assert_same(imports.import_table(spark, f"{tmp_path}/votes.json", out, "battles", multi_line=True), data["battles"])
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (testset.expand_entries, ["eval_cases"]),
+        (ratings.publish_agent_ratings, ["battles"]),
+        (retrieval.build_retrieval_prompts, ["api_docs", "api_questions"]),
+    ],
+)
+def test_jobs_give_the_same_from_json_lines(spark, data, tmp_path, job, tables):
+    for table in tables:
+        write_jsonl(tmp_path / f"{table}.json", data[table])
+    assert_same(job(spark, str(tmp_path), input_format="json"), records(job(spark, data.path)))
+
+
 def test_votes_keep_their_order(spark, make_data, put):
     votes = [{"Agent_A": {"Agent name": name, "Tool Categories": ["t"]}, "Rating": "Tie"} for name in "ba"]
     found = records(imports.import_battles(spark, put("votes/all.json", json.dumps(votes, indent=1)), make_data().path))

@@ -29,6 +29,7 @@ def small(make_data):
         write("org/a", "memory_kv_3", FAILURE + "timeout"),
         write("org_a", "irrelevance_1", "é\n"),
         write("org_a", "live_simple_2", "", result=None),
+        write("", "", "nameless"),
     ]
     return make_data(eval_cases=cases, model_registry=[model("org/a"), model("org_a")], model_results=writes)
 
