@@ -122,6 +122,18 @@ def test_cells_are_skipped_without_losing_a_neighbour(spark, monkeypatch, traine
     assert sum(visits) < 100 * cells.count() / 4
 
 
+@pytest.mark.parametrize("metric", ["manhattan", "euclidean", "cubic"])
+def test_rounded_lower_bounds_lose_no_neighbour(metric):
+    # Flags of very different sizes and a far-off centre make single precision cancel badly.
+    draw = np.random.default_rng(5)
+    flags = (draw.random((700, 40)) < 0.97) * np.logspace(-2, 3, 40)
+    points = np.column_stack([flags, draw.integers(0, 5, (700, 3)), 1e3 + draw.normal(size=(700, 2)) / 100])
+    probes, members = points[:150], points[150:]
+    gaps = np.array([np.linalg.norm(members - probe, neighbours.METRICS[metric], axis=1) for probe in probes])
+    _, found, _ = neighbours._closest(probes, np.full(len(probes), np.inf), members, metric, 7)
+    assert (found.reshape(-1, 7) == gaps.round(9).argsort(axis=1, kind="stable")[:, :7]).all()
+
+
 def test_approximate_search_finds_most_true_neighbours(spark, data):
     exact = grouped(data.stated("cosine_top_apis"), lambda row: row["question_id"])
     found = records(retrieval.approx_top_apis(spark, data.path))
