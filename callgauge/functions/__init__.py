@@ -1 +1 @@
-"""Column expressions, and the few per-value Python helpers that Spark has no built-in for."""
+"""What Spark has no built-in for: strictly typed JSON, the syntax of calls, and geometry within a task."""
