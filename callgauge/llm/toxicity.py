@@ -72,7 +72,11 @@ class _Sentences:
 
 
 def _fit_noisy_or(bags: pa.Table, n_features: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Maximize the penalized likelihood of the bags' labels with Adam, keeping the weights at or above 0."""
+    """Maximize the penalized likelihood of the bags' labels with Adam, keeping the weights at or above 0.
+
+    An insult that always comes with others would never be needed to explain a label, and would go unnoticed when
+    it stands alone. So in every step, the weights see only a random half of a toxic bag's sentences.
+    """
     toxic, n_sentences = (bags[name].to_numpy() for name in ("toxic", "n_sentences"))
     found = bags["found"].combine_chunks()
     sentences, features = (found.flatten().field(name).to_numpy() for name in ("sentence", "feature"))
@@ -81,20 +85,24 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, penalty: float, steps: int) -
     # Sentences without a feature all score the bias, so only their number is kept.
     blanks = n_sentences - np.bincount(bag_of, minlength=len(bags))
 
-    values = np.append(np.zeros(n_features), -5.0)
+    def slopes(shares: np.ndarray, blank_share: float) -> np.ndarray:
+        """How each bag's loss grows with its hazard. Its noisy-or is 1 - exp(-hazard), the sum of the shares."""
+        hazards = np.bincount(bag_of, shares, len(bags)) + blanks * blank_share
+        return np.where(toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1.0)
+
+    values, random = np.append(np.zeros(n_features), -5.0), np.random.default_rng(0)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         weights, bias = values[:-1], values[-1]
         odds = np.append(bias + np.bincount(sentences, weights[features], len(marked)), bias)
-        # The noisy-or is 1 - exp(-hazard), where each sentence adds -log(1 - p) to its bag's hazard.
         shares = np.logaddexp(0, odds)
-        hazard = np.bincount(bag_of, shares[:-1], len(bags)) + blanks * shares[-1]
-        pull = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1.0)
         chances = np.exp(odds - shares)
-        by_sentence = pull[bag_of] * chances[:-1]
+        seen = ~toxic[bag_of] | (random.random(len(marked)) < 0.5)
+        by_sentence = slopes(shares[:-1] * seen, shares[-1])[bag_of] * chances[:-1] * seen
+        by_bag = np.bincount(bag_of, chances[:-1], len(bags)) + blanks * chances[-1]
         gradient = np.append(
-            np.bincount(features, by_sentence[sentences], n_features) + penalty * (1 + weights / 4),
-            by_sentence.sum() + pull @ blanks * chances[-1],
+            np.bincount(features, by_sentence[sentences], n_features) + penalty,
+            slopes(shares[:-1], shares[-1]) @ by_bag,
         )
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         values -= 0.3 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-9)
@@ -108,7 +116,7 @@ def fit_toxicity(
     max_train_docs: int = 20_000,
     n_features: int = 2000,
     penalty: float = 0.1,
-    steps: int = 600,
+    steps: int = 400,
 ) -> ToxicityModel:
     """Learn sentence scores from the `toxic` flags (0 or 1) that `labels` gives to the `doc_id`s of `docs`.
 
