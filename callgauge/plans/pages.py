@@ -1,11 +1,9 @@
 """Jobs that turn the web pages which searching agents fetched into the text that those agents read."""
 
-import re
 from html import unescape
-from html.parser import HTMLParser
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.sources.folders import new_version
@@ -24,13 +22,27 @@ _MARKUP = "|".join(
     )
 )
 
-# The HTML elements that matter to Markdown.
-_HIDDEN = {"script", "style", "title", "template", "noscript"}
-_BLOCKS = {"p", "div", "article", "section", "header", "footer", "nav", "main", "aside", "blockquote", "table", "tr"}
-_HEADINGS = {f"h{level}": "#" * level for level in range(1, 7)}
-_LISTS = {"ul", "ol"}
-_BREAKS_LINE = {*_BLOCKS, *_HEADINGS, *_LISTS, "li", "pre", "hr"}
-_EMPHASIS = {"b": "**", "strong": "**", "i": "*", "em": "*", "code": "`"}
+# The HTML elements that matter to Markdown, and the marks of the inline ones, from the innermost outwards.
+_HIDDEN = "script|style|title|template|noscript"
+_BLOCKS = "p|div|article|section|header|footer|nav|main|aside|blockquote|table|tr|h[1-6]|ul|ol|li|pre|hr"
+_EMPHASIS = {"i|em": "*", "b|strong": "**"}
+
+
+def _decoded(texts: str) -> Column:
+    """The texts of an array column with their character references decoded.
+
+    Spark has no table of these references, so the texts that hold an ampersand, and only those, go through Python.
+    """
+
+    @F.arrow_udf("array<string>")
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array([list(map(unescape, own or ())) for own in lists.to_pylist()], pa.list_(pa.string()))
+
+    placed = F.transform(texts, lambda text, place: F.struct(place.alias("place"), text.alias("text")))
+    escaped = F.filter(placed, lambda item: item["text"].contains("&"))
+    plain = F.filter(placed, lambda item: ~item["text"].contains("&"))
+    decoded = F.zip_with(escaped, decode(escaped["text"]), lambda item, text: item.withField("text", text))
+    return F.sort_array(F.concat(plain, decoded))["text"]
 
 
 def page_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,118 +56,108 @@ def page_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     invalid = pages.where(F.col("url").isNull() | ~is_fetched).select("page_id", "url")
     invalid.write.json(f"{new_version(spark, out_dir)}/invalid_addresses.jsonl")
 
-    # Spark cuts out the markup. Python only decodes character references, for which Spark has no table.
-    @F.pandas_udf("string")
-    def decode_and_join(node_lists: pd.Series) -> pd.Series:
-        return node_lists.map(
-            lambda nodes: "\n".join(filter(None, (unescape(node).strip() for node in nodes))), na_action="ignore"
-        )
-
     # A table with fewer splits than there are cores is spread first; a larger one is not shuffled.
     if pages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         pages = pages.repartition(spark.sparkContext.defaultParallelism, "page_id")
-    nodes = F.array_remove(F.split("html", f"(?is){_MARKUP}"), "")
-    return pages.where(is_fetched).select("page_id", "url", decode_and_join(nodes).alias("text"))
-
-
-class _MarkdownWriter(HTMLParser):
-    """Collects the Markdown blocks of one page while the standard library's forgiving parser reads it."""
-
-    def __init__(self):
-        super().__init__()
-        self.blocks, self.line, self.prefix = [], "", ""
-        self.spans, self.counters = [], []
-        self.hidden = self.verbatim = False
-
-    def close_span(self):
-        _, start, before, after = self.spans.pop()
-        lead, text, trail = re.fullmatch(r"(?s)(\s*)((?:.*\S)?)(\s*)", self.line[start:]).groups()
-        self.line = self.line[:start] + lead + (before + text + after if text else "") + trail
-
-    def end_block(self):
-        """Finish the current paragraph, heading or item, closing any emphasis or link left open in it."""
-        while self.spans:
-            self.close_span()
-        if self.line.strip():
-            text = "```\n" + self.line.strip("\n") + "\n```" if self.verbatim else self.prefix + self.line.strip()
-            self.blocks.append(text + ("\n" if self.counters else "\n\n"))
-            self.prefix = ""
-        self.line = ""
-
-    def handle_starttag(self, tag, attrs):
-        attributes = {name: value or "" for name, value in attrs}
-        if tag in _BREAKS_LINE:
-            self.end_block()
-        if tag in _HIDDEN:
-            self.hidden = True
-        elif tag == "pre":
-            self.verbatim = True
-        elif tag in _HEADINGS:
-            self.prefix = _HEADINGS[tag] + " "
-        elif tag in _LISTS:
-            self.counters.append(0 if tag == "ol" else None)
-        elif tag == "li":
-            self.prefix = "    " * (len(self.counters) - 1) + self.next_bullet()
-        elif tag == "br":
-            self.line += "  \n"
-        elif tag == "hr":
-            self.blocks.append("---\n\n")
-        elif tag in ("td", "th") and self.line.strip():
-            self.line += " | "
-        elif tag == "img" and attributes.get("src"):
-            self.line += f"![{attributes.get('alt', '')}]({attributes['src']})"
-        elif tag == "a" and attributes.get("href"):
-            self.spans.append((tag, len(self.line), "[", f"]({attributes['href'].replace(' ', '%20')})"))
-        elif tag in _EMPHASIS and not self.verbatim:
-            self.spans.append((tag, len(self.line), _EMPHASIS[tag], _EMPHASIS[tag]))
-
-    def next_bullet(self) -> str:
-        if not self.counters or self.counters[-1] is None:
-            return "- "
-        self.counters[-1] += 1
-        return f"{self.counters[-1]}. "
-
-    def handle_endtag(self, tag):
-        while any(span[0] == tag for span in self.spans):
-            self.close_span()
-        if tag in _BREAKS_LINE:
-            self.end_block()
-            self.prefix = ""
-        if tag in _HIDDEN:
-            self.hidden = False
-        elif tag == "pre":
-            self.verbatim = False
-        elif tag in _LISTS and self.counters:
-            self.counters.pop()
-            if self.blocks and not self.counters:
-                self.blocks[-1] = self.blocks[-1].rstrip("\n") + "\n\n"
-
-    def handle_data(self, data):
-        if not self.hidden:
-            self.line += data if self.verbatim else re.sub(r"[ \t\r\n\f]+", " ", data)
-
-
-def to_markdown(html: str | None) -> str | None:
-    """The headings, paragraphs, lists, emphasis, code, images and links of a page."""
-    if html is None:
-        return None
-    writer = _MarkdownWriter()
-    # The parser rejects marked sections that it does not know, which browsers read as comments.
-    writer.feed(html.replace("<![", "<! ["))
-    writer.close()
-    writer.end_block()
-    return "".join(writer.blocks).rstrip("\n")
+    blank = r"[\s\x1c-\x1f]"
+    trimmed = F.transform("nodes", lambda node: F.regexp_replace(node, rf"(?U)\A{blank}++|(?<!{blank}){blank}++\z", ""))
+    return (
+        pages.where(is_fetched)
+        .withColumn("nodes", F.array_remove(F.split("html", f"(?is){_MARKUP}"), ""))
+        .withColumn("nodes", _decoded("nodes"))
+        .select("page_id", "url", F.array_join(F.array_remove(trimmed, ""), "\n").alias("text"))
+    )
+
+
+def _tag(names: str) -> str:
+    """The pattern of a start tag with one of the names."""
+    return rf"<(?:{names})(?=[\s/>]){_ATTRIBUTES}>"
+
+
+def _attribute(name: str) -> str:
+    """A look-ahead from a tag's name that captures the value of an attribute, which must not be empty."""
+    return rf"""(?=[^>]*?\s{name}\s*=\s*["']?+((?<=")[^"]++|(?<=')[^']++|(?<!["'])[^\s>]++))"""
+
+
+def _inline_markdown(html: Column) -> Column:
+    """The inside of a block with its images, links, emphasis and line breaks. What is left open ends with it."""
+
+    def up_to_end_of(names: str) -> str:
+        # The marks go around the words, and the spaces at either end stay outside.
+        word = rf"(?:[^< ]++|<(?!/(?:{names})\s*>))++"
+        return rf"( *+)({word}(?: ++{word})*+)( *+)(?:</(?:{names})\s*>|\z)"
+
+    rules = [
+        (r"[ \t\r\n\f]+", " "),
+        (rf"<img{_attribute('src')}(?:{_attribute('alt')}|){_ATTRIBUTES}>", "![$2]($1)"),
+        (_tag("code") + up_to_end_of("code"), "$1`$2`$3"),
+        (rf"<a(?=\s){_attribute('href')}{_ATTRIBUTES}>{up_to_end_of('a')}", "$2[$3]($1)$4"),
+        (r"(\]\(|\G(?!\A))([^ )]*+) (?=[^()]*+\))", "$1$2%20"),
+        (rf"(?: ?{_tag('br')})++ ?(?=(?:</[^>]*+> ?)*+\z)", ""),
+        *((_tag(names) + up_to_end_of(names), f"$1{mark}$2{mark}$3") for names, mark in _EMPHASIS.items()),
+        (rf"\A ?{_tag('td|th')}", ""),
+        (rf" ?{_tag('td|th')} ?", " | "),
+        (rf" ?{_tag('br')} ?", "  \n"),
+        (_MARKUP, ""),
+    ]
+    for pattern, replacement in rules:
+        html = F.regexp_replace(html, f"(?is){pattern}", replacement)
+    return F.btrim(html, F.lit(" \n"))
 
 
 def page_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the pages that have an HTTP address to Markdown, keeping headings, lists, emphasis and links."""
+    """Convert the pages that have an HTTP address to Markdown, keeping headings, lists, emphasis and links.
+
+    A page is cut into pieces at its block tags. Windows over its pieces work out what depends on earlier ones: how
+    deep in lists a piece lies, which number an item has, and which bullet or heading mark still waits for text.
+    """
     pages = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet").where(F.col("url").rlike(WEB_ADDRESS))
-    # A table with fewer splits than there are cores is spread first; a larger one is not shuffled.
-    if pages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        pages = pages.repartition(spark.sparkContext.defaultParallelism, "page_id")
 
-    @F.pandas_udf("string")
-    def convert(html: pd.Series) -> pd.Series:
-        return html.map(to_markdown)
+    hidden = rf"(?is)<!--.*?(?:-->|\z)|<({_HIDDEN})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\z)"
+    block_tag = rf"<(/?(?:{_BLOCKS}))(?=[\s/>]){_ATTRIBUTES}>"
+    tag, inside = F.col("tag"), F.regexp_replace("piece", rf"(?i)\A{block_tag}", "")
+    verbatim = F.nullif(F.btrim(F.regexp_replace(inside, f"(?is){_MARKUP}", ""), F.lit("\n")), F.lit(""))
+    text = (
+        F.when(tag == "pre", F.concat(F.lit("```\n"), verbatim, F.lit("\n```")))
+        .when(tag == "hr", F.btrim(F.concat(F.lit("---\n\n"), "inline"), F.lit("\n")))
+        .when(F.col("inline") != "", F.col("inline"))
+    )
+    cut_up = F.split(F.regexp_replace("html", hidden, ""), f"(?i)(?={block_tag})")
+    pieces = (
+        pages.repartition("page_id")
+        .select("page_id", "url", F.posexplode_outer(cut_up).alias("place", "piece"))
+        .withColumn("tag", F.lower(F.regexp_extract("piece", rf"(?i)\A{block_tag}", 1)))
+        .withColumn("inline", _inline_markdown(inside))
+        .select("page_id", "url", "place", "tag", text.alias("text"))
+    )
 
-    return pages.select("page_id", "url", convert("html").alias("markdown"))
+    opens_list, is_item = tag.isin("ul", "ol"), tag == "li"
+    nesting = F.when(opens_list, 1).when(tag.isin("/ul", "/ol"), -1).otherwise(0)
+    in_page = Window.partitionBy("page_id").orderBy("place")
+    at_depth = Window.partitionBy("page_id", "depth").orderBy("place")
+    number = (F.col("items") - F.col("list.items")).cast("string")
+    bullet = F.when(F.col("list.tag") == "ol", F.concat(number, F.lit(". "))).otherwise("- ")
+    # An end tag takes back a mark that no text has used.
+    mark = (
+        F.when(is_item, F.concat(F.repeat(F.lit("    "), F.greatest(F.col("depth") - 1, F.lit(0))), bullet))
+        .when(tag.rlike("^h[1-6]"), F.concat(F.repeat(F.lit("#"), F.right(tag, F.lit(1)).cast("int")), F.lit(" ")))
+        .when(tag.startswith("/"), "")
+    )
+    waiting = F.last(F.when(F.col("text").isNull(), F.col("mark")).otherwise(""), ignorenulls=True)
+    waiting_mark = waiting.over(in_page.rowsBetween(Window.unboundedPreceding, -1))
+    ending = F.when(F.col("depth") > 0, "\n").otherwise("\n\n")
+    block = F.concat(F.coalesce("mark", waiting_mark, F.lit("")), "text", ending)
+    after_list = F.when((nesting < 0) & (F.col("depth") == 0), "\n")
+
+    joined = F.btrim(F.array_join("blocks", ""), F.lit("\n"))
+    return (
+        pieces.withColumn("depth", F.sum(nesting).over(in_page).cast("int"))
+        .withColumn("items", F.count_if(is_item).over(at_depth))
+        .withColumn("list", F.last(F.when(opens_list, F.struct("tag", "items")), ignorenulls=True).over(at_depth))
+        .withColumn("mark", mark)
+        .withColumn("block", F.concat_ws("", after_list, block))
+        .groupBy("page_id", "url")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "block")))["block"].alias("blocks"), F.max("place").alias("last"))
+        .withColumn("blocks", _decoded("blocks"))
+        .select("page_id", "url", F.when(F.col("last").isNotNull(), joined).alias("markdown"))
+    )

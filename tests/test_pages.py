@@ -1,11 +1,9 @@
 """Web pages as text and as Markdown. The HTML snippets here are made up for the tests."""
 
+import re
 from html.parser import HTMLParser
 
-import pytest
-
 from callgauge.plans import pages
-from callgauge.plans.pages import to_markdown
 from tests.support import assert_same, newest_version, read_jsonl
 
 
@@ -43,14 +41,17 @@ def test_text_is_what_an_html_parser_finds(spark, data, out):
     assert len(read_jsonl(newest_version(out) / "invalid_addresses.jsonl")) == len(data["pages"]) - len(expected)
 
 
-def test_every_fetched_page_is_converted(spark, data):
-    expected = [(page["page_id"], page["url"], to_markdown(page["html"])) for page in fetched(data)]
-    assert_same(pages.page_markdown(spark, data.path), expected)
+def test_markdown_keeps_the_words_of_every_page_in_order(spark, data):
+    found = {row.page_id: row.markdown for row in pages.page_markdown(spark, data.path).collect()}
+    assert found.keys() == {page["page_id"] for page in fetched(data)}
+    for page in fetched(data):
+        if "<body>" in (page["html"] or ""):
+            visible = "".join(TextNodes(page["html"].partition("<body>")[2]).nodes)
+            assert re.sub(r"\]\([^)]*\)|\W", "", found[page["page_id"]]) == re.sub(r"\W", "", visible)
 
 
-@pytest.mark.parametrize(
-    ("html", "markdown"),
-    [
+def test_markdown(spark, make_data):
+    cases = [
         ("<title>t</title><h2>A &amp; B</h2><p>one\n two</p>", "## A & B\n\none two"),
         ('<p>a <b>bold </b><i><a href="/x y">link</a></i></p>', "a **bold** *[link](/x%20y)*"),
         ("<ul><li>a<ol><li>b<li><p>c</p></ol><li>d</ul>after", "- a\n    1. b\n    2. c\n- d\n\nafter"),
@@ -58,7 +59,11 @@ def test_every_fetched_page_is_converted(spark, data):
         ("<pre><code>x =  1\n  y</code></pre><hr><img src=s alt=t>", "```\nx =  1\n  y\n```\n\n---\n\n![t](s)"),
         ("<table><tr><th>a<th>b<tr><td>1<td>2</table>", "a | b\n\n1 | 2"),
         ('<script>"</p>"</script><!-- c --><![odd]><h1></h1><b></b>', ""),
-    ],
-)
-def test_markdown(html, markdown):
-    assert to_markdown(html) == markdown
+        ("<ol><li>a<ul><li>b</ul><li>c</ol><OL><LI>d<br> e</OL>", "1. a\n    - b\n2. c\n\n1. d  \ne"),
+        ("<p><code>&lt;b&gt;</code> <a name=x>plain</a> <a href=''>too</a><img src='a'>", "`<b>` plain too![](a)"),
+        ("<b>" + "long " * 50_000, f"**{' '.join(['long'] * 50_000)}**"),
+        (None, None),
+    ]
+    data = make_data(pages=[{"page_id": n, "url": "http://x", "html": html} for n, (html, _) in enumerate(cases)])
+    found = pages.page_markdown(spark, data.path).orderBy("page_id").collect()
+    assert [row.markdown for row in found] == [markdown for _, markdown in cases]
