@@ -9,13 +9,12 @@ depends on the number of players and not on the number of votes.
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +52,7 @@ JOINT_PENALTY = 1 / 2
 RATING_HEADER = "ELO Ratings for %s category:"
 
 _ELO_SETTLED = 1e-9
-_FIT_SETTLED = 1e-11
+_FIT_SETTLED = 1e-8
 _MAX_NEWTON_STEPS = 200
 
 
@@ -137,33 +136,39 @@ def _play_segments(games: DataFrame, openings: DataFrame) -> DataFrame:
 def _correct_openings(outcomes: DataFrame) -> DataFrame:
     """Chain the outcomes of a pool's segments into better opening ratings, each with the size of its `shift`.
 
-    Where a segment should have opened differently, a player keeps its `retention` of the difference. Elo is
-    zero-sum, so the remainder is shared among the players of the segment. Segment -1 holds the start.
+    This takes two levels. Each player is followed through its own segments: where one should have opened
+    differently, the player keeps its `retention` of the difference. Elo is zero-sum, so what the players of a
+    segment do not keep is then added up, and lifts the whole pool from there on. Segment -1 holds the start.
     """
 
-    def chained(pool: str, rows: Iterator) -> Iterator[pd.DataFrame]:
-        current = {}
-        for segment, members in groupby(rows, lambda row: row.segment):
-            players = list(members)
-            if segment < 0:
-                current = {row.player: row.rating for row in players}
-                continue
-            shifts = [current.get(row.player, INITIAL_RATING) - row.opening for row in players]
-            released = sum((1 - row.retention) * shift for row, shift in zip(players, shifts))
-            shared = released / (sum(1 - row.retention for row in players) or 1)
-            for row, shift in zip(players, shifts):
-                current[row.player] = row.rating + row.retention * shift + (1 - row.retention) * shared
-            yield pd.DataFrame(
-                (pool, segment, row.player, row.opening + shift, abs(shift)) for row, shift in zip(players, shifts)
-            )
-
-    def correct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples())
-        for pool, own_rows in groupby(rows, lambda row: row.pool):
-            yield from chained(pool, own_rows)
-
-    in_order = outcomes.repartition("pool").sortWithinPartitions("pool", "segment", "player")
-    return in_order.mapInPandas(correct, "pool string, segment bigint, player string, rating double, shift double")
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        followed, current = None, INITIAL_RATING
+        for batch in batches:
+            shifts, has_played = [], []
+            for row in batch.itertuples():
+                has_played.append((row.pool, row.player) == followed)
+                shifts.append(0.0 if row.segment < 0 else (current if has_played[-1] else INITIAL_RATING) - row.opening)
+                followed, current = (row.pool, row.player), row.rating + row.retention * shifts[-1]
+            yield batch.assign(shift=shifts, has_played=has_played)
+
+    chained = (
+        outcomes.fillna(1.0, "retention")
+        .repartition("pool", "player")
+        .sortWithinPartitions("pool", "player", "segment")
+        .mapInPandas(follow, f"{outcomes.schema.toDDL()}, shift double, has_played boolean")
+        .where(F.col("segment") >= 0)
+        .checkpoint()
+    )
+    earlier = Window.partitionBy("pool").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    lifts = (
+        chained.groupBy("pool", "segment")
+        .agg(F.avg((1 - F.col("retention")) * F.col("shift")).alias("released"))
+        .select("pool", "segment", F.sum("released").over(earlier).alias("lift"))
+    )
+    shift = F.col("shift") + F.coalesce(F.when(F.col("has_played"), F.col("lift")), F.lit(0.0))
+    return chained.join(lifts, ["pool", "segment"]).select(
+        "pool", "segment", "player", (F.col("opening") + shift).alias("rating"), F.abs(shift).alias("shift")
+    )
 
 
 def sequential_elo(games: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -383,99 +388,110 @@ def rating_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 # the winners' strengths less the losers', the strengths s of a pool minimise
 #
 #     penalty * sum(s^2) / 2 + sum(weight * ln(1 + 10^-m)).
+#
+# The method is Newton's, with conjugate gradients for its steps. All that it needs from the outcomes are sums per
+# player. A task adds them up for a pool that it can hold, and Spark does for larger ones.
 
 
-def _conjugate_gradient(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    solution, residual, direction = np.zeros_like(target), target, target
-    for _ in range(10 * len(target)):
-        size = residual @ residual
-        if size <= 1e-12 * (target @ target):
-            break
-        image = multiply(direction)
-        step = size / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual + (residual @ residual) / size * direction
-    return solution
-
-
-def _fit_small_pool(outcomes: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    """Newton's method on a sparse design that has `sign` at (`outcome`, `player`)."""
-    winners, losers = outcomes["winners"].explode(), outcomes["losers"].explode()
-    player, names = pd.factorize(np.concatenate([winners, losers]))
-    outcome = np.concatenate([winners.index, losers.index])
-    sign = np.repeat([1.0, -1.0], [len(winners), len(losers)]) * math.log(BASE)
-    weight = outcomes["weight"].to_numpy()
-
-    def margins(strengths: np.ndarray) -> np.ndarray:
-        return np.bincount(outcome, sign * strengths[player], len(weight))
-
-    def per_player(values: np.ndarray) -> np.ndarray:
-        return np.bincount(player, sign * values[outcome])
-
-    def loss(strengths: np.ndarray) -> float:
-        return penalty * strengths @ strengths / 2 + weight @ np.logaddexp(0, -margins(strengths))
-
-    def newton_step(strengths: np.ndarray) -> np.ndarray:
-        upset = np.exp(-np.logaddexp(0, margins(strengths)))
-        curvature = weight * upset * (1 - upset)
-        # Adding the mean pins the common shift that an unpenalised fit leaves open; the optimum has mean 0.
-        return _conjugate_gradient(
-            lambda v: penalty * v + per_player(curvature * margins(v)) + weight.mean() * v.mean(),
-            per_player(weight * upset) - penalty * strengths,
-        )
+def _outcome_sums(outcomes: pa.Table | pa.RecordBatch, strengths: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """Per player: its share of the loss, its gradient, its curvature, and the Hessian times `direction`.
+
+    An outcome has its `weight`, and the `numbers` of its winners followed by those of as many losers.
+    """
+    player, outcome = (part(outcomes["numbers"]).to_numpy() for part in (pc.list_flatten, pc.list_parent_indices))
+    weight, size = outcomes["weight"].to_numpy()[outcome], np.bincount(outcome)[outcome]
+    place = np.arange(len(outcome)) - np.searchsorted(outcome, outcome)
+    sign = np.where(2 * place < size, 1, -1) * math.log(BASE)
+
+    margin, change = (np.bincount(outcome, sign * values[player])[outcome] for values in (strengths, direction))
+    upset = np.exp(-np.logaddexp(0, margin))
+    bend = weight * upset * (1 - upset) * sign
+    terms = weight * np.logaddexp(0, -margin) / size, -weight * upset * sign, bend * sign, bend * change
+    return np.array([np.bincount(player, term, len(strengths)) for term in terms])
+
 
-    fitted = np.zeros(len(names))
+def _newton(add_up: Callable[[np.ndarray, np.ndarray], np.ndarray], pools: np.ndarray, penalty: float) -> np.ndarray:
+    """The best strengths, with mean 0 in each of the players' `pools`. `add_up` gives all `_outcome_sums`."""
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - (np.bincount(pools, values) / np.bincount(pools))[pools]
+
+    def measure(strengths: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        losses, gradient, curvature, _ = add_up(strengths, strengths)
+        loss = losses.sum() + penalty * strengths @ strengths / 2
+        return loss, centred(gradient + penalty * strengths), curvature + penalty
+
+    fitted = np.zeros(len(pools))
+    loss, gradient, curvature = measure(fitted)
     for _ in range(_MAX_NEWTON_STEPS):
-        step = newton_step(fitted)
-        while loss(fitted + step) > loss(fitted) * (1 + 1e-12):
-            step /= 2
-        fitted = fitted + step
+        step, direction, residual, size = np.zeros(len(pools)), np.zeros(len(pools)), -gradient, 1.0
+        for _ in range(2 * len(pools)):
+            if residual @ (residual / curvature) <= 1e-6 * (gradient @ (gradient / curvature)):
+                break
+            size, earlier_size = residual @ (residual / curvature), size
+            direction = centred(residual / curvature) + size / earlier_size * direction
+            image = centred(add_up(fitted, direction)[3] + penalty * direction)
+            length = size / (direction @ image)
+            step, residual = step + length * direction, residual - length * image
         if np.abs(step).max() < _FIT_SETTLED:
-            return pd.DataFrame({"pool": outcomes["pool"].iloc[0], "player": names, "strength": fitted - fitted.mean()})
+            return fitted + step
+        while (reached := measure(fitted + step))[0] > loss * (1 + 1e-12):
+            step /= 2
+        fitted, (loss, gradient, curvature) = fitted + step, reached
     raise ArithmeticError("the ratings do not converge; without a penalty, all players must reach each other")
 
 
-def _fit_large_pools(outcomes: DataFrame, penalty: float) -> DataFrame:
-    """The same objective as a logistic regression. Pools share no player, so one fit serves them all."""
-    appearances = outcomes.select("*", F.posexplode(F.concat("winners", "losers")).alias("place", "player"))
-    players = appearances.select("pool", "player").distinct()
-    players = with_ranks(players, dtype="int", number=["pool", "player"]).checkpoint()
-    width = players.count()
+def _fit_in_one_task(outcomes: pa.Table, penalty: float) -> pa.Table:
+    """The `strength` of every player of one pool."""
+    line_ups = outcomes["players"].combine_chunks()
+    players = line_ups.flatten().dictionary_encode()
+    ends = np.append(0, np.cumsum(line_ups.value_lengths()))
+    numbered = pa.table({"numbers": pa.ListArray.from_arrays(ends, players.indices), "weight": outcomes["weight"]})
+    pools = np.zeros(len(players.dictionary), int)
+    strengths = _newton(lambda *vectors: _outcome_sums(numbered, *vectors), pools, penalty)
+    return pa.table({"pool": outcomes["pool"].take(pools), "player": players.dictionary, "strength": strengths})
 
-    # The regression needs both labels, so half of each outcome enters mirrored, as a loss.
-    side = F.when(F.col("place") < F.array_size("winners"), 1).otherwise(-1) * (2 * F.col("label") - 1)
-    sparse_vector = F.udf(lambda entries: Vectors.sparse(width, list(map(tuple, entries))), VectorUDT(), useArrow=True)
-    training = (
+
+def _fit_over_tasks(outcomes: DataFrame, penalty: float) -> DataFrame:
+    """The `strength` of every player of all pools, which share each pass. The strengths are broadcast to it."""
+    spark = outcomes.sparkSession
+    appearances = outcomes.select("*", F.posexplode("players").alias("place", "player"))
+    players = with_ranks(appearances.select("pool", "player").distinct(), number=["pool", "player"]).checkpoint()
+    numbered = (
         appearances.join(players, ["pool", "player"])
-        .withColumn("label", F.explode(F.lit([0, 1])))
-        .groupBy("pool", "winners", "losers", "weight", "label")
-        .agg(F.collect_list(F.struct(F.col("number") - 1, side * math.log(BASE))).alias("entries"))
-        .select(sparse_vector("entries").alias("features"), "label", (F.col("weight") / 2).alias("weight"))
+        .groupBy("pool", "players", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct("place", (F.col("number") - 1).alias("at"))))["at"].alias("numbers"))
+        .select("numbers", "weight")
         .checkpoint()
     )
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty / training.agg(F.sum("weight")).first()[0],
-        fitIntercept=False,
-        standardization=False,
-        tol=1e-14,
-        maxIter=2000,
-    )
-    coefficients = {"number": np.arange(width) + 1, "strength": regression.fit(training).coefficients.toArray()}
-    fitted = players.join(outcomes.sparkSession.createDataFrame(pa.table(coefficients)), "number")
-    means = fitted.groupBy("pool").agg(F.avg("strength").alias("mean"))
-    return fitted.join(means, "pool").withColumn("strength", F.col("strength") - F.col("mean"))
+    pool_sizes = players.groupBy("pool").count().toArrow().sort_by("pool")["count"].to_numpy()
+    pools = np.repeat(np.arange(len(pool_sizes)), pool_sizes)
+
+    def add_up(strengths: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        vectors = spark.sparkContext.broadcast((strengths, direction))
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((_outcome_sums(batch, *vectors.value) for batch in batches), np.zeros((4, 1)))
+            yield pa.record_batch({"entry": np.flatnonzero(sums), "sum": sums[sums != 0]})
+
+        sums = numbered.mapInArrow(partial_sums, "entry bigint, sum double").groupBy("entry").sum("sum").toArrow()
+        vectors.destroy()
+        return np.bincount(sums[0], sums[1], 4 * len(pools)).reshape(4, -1)
+
+    fitted = pa.table({"number": np.arange(len(pools)) + 1, "strength": _newton(add_up, pools, penalty)})
+    return players.join(spark.createDataFrame(fitted), "number")
 
 
 def _fit_ratings(outcomes: DataFrame, penalty: float) -> DataFrame:
     """The `rating` of every `player`, averaging 1000 in each pool. Both sides of an outcome are equally large."""
     ensure_checkpoint_dir(outcomes.sparkSession)
-    outcomes = outcomes.where(F.col("weight") > 0).select("pool", "winners", "losers", "weight").checkpoint()
+    players = F.concat("winners", "losers").alias("players")
+    outcomes = outcomes.where(F.col("weight") > 0).select("pool", players, "weight").checkpoint()
     if groups_fit_a_task(outcomes, ["pool"]):
         schema = "pool string, player string, strength double"
-        strengths = outcomes.groupBy("pool").applyInPandas(lambda pool: _fit_small_pool(pool, penalty), schema)
+        strengths = outcomes.groupBy("pool").applyInArrow(lambda pool: _fit_in_one_task(pool, penalty), schema)
     else:
-        strengths = _fit_large_pools(outcomes, penalty)
+        strengths = _fit_over_tasks(outcomes, penalty)
     # The last digits depend on the order of summation, and would break ties at random.
     return strengths.select("pool", "player", F.round(INITIAL_RATING + SCALE * F.col("strength"), 7).alias("rating"))
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 from statistics import mean
 
 import pytest
@@ -23,6 +24,7 @@ from tests.support import (
 )
 
 KINDS = {"model": "models", "tool": "tools", "framework": "frameworks"}
+OUTCOMES = "pool string, winners array<string>, losers array<string>, weight bigint"
 
 
 @pytest.fixture(params=[100_000, 100], ids=["small pools", "huge pools"])
@@ -100,6 +102,22 @@ def test_published_ratings_are_the_penalised_optimum(spark, data, out, any_size)
         ] == list(rated.values())
 
 
+def test_ratings_do_not_depend_on_how_many_outcomes_a_task_may_hold(spark, limit_task_rows):
+    draw = random.Random(5)
+    rows = [(pool, [a], [b], draw.randint(1, 50)) for pool in "xy" for a, b in permutations("abcde", 2)]
+    outcomes = small_table(spark, rows, OUTCOMES)
+    in_tasks = records(ratings._fit_ratings(outcomes, penalty=0.0))
+    limit_task_rows(3)
+    assert_same(ratings._fit_ratings(outcomes, penalty=0.0), in_tasks, tolerance=2e-10)
+
+
+def test_a_fit_that_cannot_converge_fails(spark, any_size, monkeypatch):
+    monkeypatch.setattr(ratings, "_MAX_NEWTON_STEPS", 4)
+    unbeaten = small_table(spark, [("x", ["a"], [str(loser)], 1) for loser in range(101)], OUTCOMES)
+    with pytest.raises(Exception, match="do not converge"):
+        ratings._fit_ratings(unbeaten, penalty=0.0).collect()
+
+
 def test_connectivity_of_huge_pools(spark, data, limit_task_rows):
     limit_task_rows(1)
     assert_same(ratings.rating_connectivity(spark, data.path), data.stated("rating_connectivity"))
