@@ -22,6 +22,7 @@ from callgauge.plans.testset import (
     FORMAT_CATEGORY,
     category_catalog,
     category_in_id,
+    for_every_model,
     list_entries,
     resolve_categories,
     with_dependencies,
@@ -141,18 +142,6 @@ def choose_models(registry: DataFrame, names: Sequence[str]) -> DataFrame:
     return chosen
 
 
-def _full_run(entries: DataFrame, models: DataFrame) -> DataFrame:
-    """Every entry for every model, which is what a full run consists of.
-
-    The entries are hashed into lanes and each model is listed once per lane, so the work spreads evenly
-    whether or not Spark finds the models few enough to broadcast.
-    """
-    lanes = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    models_in_lanes = models.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    entries_in_lanes = entries.withColumn("lane", F.pmod(F.xxhash64("entry_id"), lanes))
-    return entries_in_lanes.join(models_in_lanes, "lane").drop("lane")
-
-
 def plan_generation(
     spark: SparkSession,
     data_dir: str,
@@ -182,7 +171,7 @@ def plan_generation(
         chosen = resolve_categories(category_catalog(spark, data_dir), categories)
         entries = entries.where(prepared_category.isin(chosen))
     if selection is None:
-        wanted = _full_run(entries, registry)
+        wanted = for_every_model(entries, registry)
     else:
         id_lists = spark.read.schema(SELECTION_SCHEMA).json(selection, mode="FAILFAST")
         named = id_lists.select("model", "category", F.explode("entry_ids").alias("entry_id")).distinct()
@@ -247,7 +236,7 @@ def audit_result_coverage(
         .withColumn("state", F.when(F.col("category").isNull(), "stray").otherwise("answered"))
         .withColumn("category", F.coalesce("category", category_in_id("entry_id")))
     )
-    missing = _full_run(entries, registry).join(writes.select(*RESULT_KEY).distinct(), RESULT_KEY, "left_anti")
+    missing = for_every_model(entries, registry).join(writes.select(*RESULT_KEY).distinct(), RESULT_KEY, "left_anti")
     states = results.unionByName(missing.withColumn("state", F.lit("missing")), allowMissingColumns=True).checkpoint()
 
     run_dir = new_version(spark, out_dir)

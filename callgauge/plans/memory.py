@@ -23,9 +23,9 @@ from callgauge.operators.ranking import (
     with_ranks,
     with_running_total,
 )
-from callgauge.plans.testset import list_entries
+from callgauge.plans.testset import for_every_model, list_entries
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
-from callgauge.sources.schemas import EVAL_CASES, MEMORY_OPS
+from callgauge.sources.schemas import EVAL_CASES, MEMORY_OPS, MODEL_REGISTRY
 
 STORE = ["model", "scenario", "backend", "tier"]
 CHANGES = ["add", "replace", "remove", "clear"]
@@ -141,11 +141,15 @@ def _replay_in_legs(steps: DataFrame, leg_steps: int) -> DataFrame:
     return replayed.where(~is_snapshot).unionByName(last_snapshots)
 
 
-def _continue_from(steps: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Each store's snapshot as its first step, followed by the steps that the snapshot has not passed."""
+def _continue_from(steps: DataFrame, snapshot: DataFrame, few_stores: bool = False) -> DataFrame:
+    """Each store's snapshot as its first step, followed by the steps that the snapshot has not passed.
+
+    With `few_stores`, the place that each has reached is broadcast. Their contents never are.
+    """
     place = F.struct("time", "op_id")
+    reached = snapshot.select(*STORE, place.alias("reached"))
     return (
-        steps.join(snapshot.select(*STORE, place.alias("reached")), STORE, "left")
+        steps.join(F.broadcast(reached) if few_stores else reached, STORE, "left")
         .where(F.col("reached").isNull() | (place > F.col("reached")))
         .drop("reached")
         .unionByName(snapshot.withColumn("op", F.lit("snapshot")), allowMissingColumns=True)
@@ -177,11 +181,10 @@ def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> Data
     if busy.isEmpty():
         return _replay_in_order(_continue_from(steps, snapshot))
 
-    busy_snapshot = snapshot.join(busy, STORE, "left_semi")
-    if groups_fit_a_task(busy):
-        busy, busy_snapshot = F.broadcast(busy), F.broadcast(busy_snapshot)
+    if few_stores := groups_fit_a_task(busy):
+        busy = F.broadcast(busy)
     quiet_steps = _continue_from(steps.join(busy, STORE, "left_anti"), snapshot.join(busy, STORE, "left_anti"))
-    busy_steps = _continue_from(steps.join(busy, STORE, "left_semi"), busy_snapshot)
+    busy_steps = _continue_from(steps.join(busy, STORE, "left_semi"), snapshot.join(busy, STORE, "left_semi"), few_stores)
     return _replay_in_order(quiet_steps).unionByName(_replay_in_legs(busy_steps, leg_steps))
 
 
@@ -301,27 +304,32 @@ def memory_vector_search(spark: SparkSession, data_dir: str, count: int = 5) ->
     )
 
 
+def core_memories(ops: DataFrame) -> DataFrame:
+    """The `core_memory` of each model, scenario and backend that has entries, as a JSON object, oldest first."""
+    entries = F.to_json(F.map_from_arrays("entries.entry", "entries.text"))
+    return (
+        replay_operations(ops.where(F.col("op").isin(CHANGES) & (F.col("tier") == "core")))
+        .where((F.col("op") == "snapshot") & (F.array_size("entries") > 0))
+        .select("model", "scenario", "backend", entries.alias("core_memory"))
+    )
+
+
 def memory_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the system `prompts` with which models answer memory questions: each shows the model's core memory.
 
-    There is one for every key-value or vector question and every model that has changed that backend's
-    memory in the question's scenario. The memory is a JSON object of its entries, oldest first.
+    Every registered model gets one for every memory entry. Where the log leaves nothing in the model's core memory
+    for the entry's backend and scenario, `core_memory` is null and the prompt says that the memory is empty.
     """
     ops = spark.read.schema(MEMORY_OPS).parquet(f"{data_dir}/memory_ops.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
-    owner, changes = ["model", "scenario", "backend"], ops.where(F.col("op").isin(CHANGES))
-    core_memories = (
-        replay_operations(changes.where(F.col("tier") == "core"))
-        .where((F.col("op") == "snapshot") & (F.array_size("entries") > 0))
-        .select(*owner, F.to_json(F.map_from_arrays("entries.entry", "entries.text")).alias("core_memory"))
-    )
-    owners = changes.where(F.col("backend").isin("kv", "vector")).select(*owner).distinct()
     questions = list_entries(cases.where(F.col("dataset") == "memory"), formats=False)
     prompt = F.format_string(MEMORY_PROMPT, F.coalesce("core_memory", F.lit(EMPTY_MEMORY)))
     prompts = (
-        questions.withColumn("backend", F.regexp_replace("category", "^memory_", ""))
-        .join(owners.join(core_memories, owner, "left"), ["scenario", "backend"])
+        for_every_model(questions, registry.select("model"))
+        .withColumn("backend", F.regexp_replace("category", "^memory_", ""))
+        .join(core_memories(ops), ["model", "scenario", "backend"], "left")
         .select("model", "entry_id", "core_memory", prompt.alias("system_prompt"))
     )
 

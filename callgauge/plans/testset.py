@@ -85,6 +85,18 @@ def list_entries(cases: DataFrame, formats: bool = True) -> DataFrame:
     )
 
 
+def for_every_model(entries: DataFrame, models: DataFrame) -> DataFrame:
+    """The product of entries and models, which is what a full run consists of.
+
+    The entries are hashed into lanes and each model is listed once per lane, so the work spreads evenly
+    whether or not Spark finds the models few enough to broadcast.
+    """
+    lanes = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    models_in_lanes = models.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    entries_in_lanes = entries.withColumn("lane", F.pmod(F.xxhash64("entry_id"), lanes))
+    return entries_in_lanes.join(models_in_lanes, "lane").drop("lane")
+
+
 def category_in_id(entry_id: Column | str) -> Column:
     """The category that an entry id spells out: its head up to any colon, less the trailing index."""
     return F.coalesce(F.get(F.regexp_extract_all(entry_id, F.lit(r"\A([^:]+)_"), 1), 0), F.lit("unknown"))

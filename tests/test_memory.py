@@ -5,6 +5,7 @@ import json
 import pytest
 
 from callgauge.plans import memory
+from tests.odd_rows import model
 from tests.plain.memory import Stores
 from tests.plain.testset import entries
 from tests.support import assert_same, grouped, newest_version, read_jsonl, records
@@ -46,18 +47,17 @@ def test_vector_search(spark, data, stores):
     assert_same(memory.memory_vector_search(spark, data.path), stores.hits["vector"])
 
 
-def test_prompts_show_what_is_left_in_core_memory(spark, data, stores):
-    left = grouped(stores.contents, lambda row: row[:4])
-    owners = {(op["model"], op["scenario"], op["backend"]) for op in data["memory_ops"] if op["op"] in memory.CHANGES}
-    questions = grouped(entries(data["eval_cases"]), lambda entry: (entry["scenario"], entry["category"]))
+def test_every_model_gets_a_prompt_for_every_memory_entry(spark, data, make_data, stores):
+    left, registry = grouped(stores.contents, lambda row: row[:4]), [*data["model_registry"], model("never stores")]
     expected = {
-        (model, entry["entry_id"]): [row[4:6] for row in left[model, scenario, backend, "core"]]
-        for model, scenario, backend in owners
-        if backend in ("kv", "vector")
-        for entry in questions[scenario, f"memory_{backend}"]
+        (name, entry["entry_id"]): [row[4:6] for row in left[name, entry["scenario"], entry["category"][7:], "core"]]
+        for name in (row["model"] for row in registry)
+        for entry in entries(data["eval_cases"])
+        if entry["dataset"] == "memory" and not entry["config"]
     }
-    found = memory.memory_prompts(spark, data.path).collect()
+    folder = make_data(model_registry=registry, eval_cases=data["eval_cases"], memory_ops=data["memory_ops"])
+    found = memory.memory_prompts(spark, folder.path).collect()
     assert len(found) == len(expected) and any(expected.values())
-    for model, entry_id, core_memory, prompt in found:
-        assert list(json.loads(core_memory or "{}").items()) == expected[model, entry_id]
+    for name, entry_id, core_memory, prompt in found:
+        assert list(json.loads(core_memory or "{}").items()) == expected[name, entry_id]
         assert prompt.endswith(core_memory or memory.EMPTY_MEMORY)
