@@ -5,6 +5,7 @@ back. The kinds here are string, integer, float, boolean, null, list and dict; a
 or an exponent is a float. Nothing in this module fails on broken input.
 """
 
+import secrets
 from itertools import chain
 
 from pyspark.sql import Column, SparkSession
@@ -20,6 +21,9 @@ DICT = "map<string, variant>"
 NUMBER_PATTERN = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 
+# A key that no text can hold, since it is drawn anew in every process.
+_END_MARK = f"end{secrets.token_hex(8)}"
+
 # The kind of a value, by the first three letters of the SQL type that Spark gives it.
 _KIND_OF_TYPE = {
     "STR": "string",
@@ -41,8 +45,8 @@ def parse_strictly(text: Column | str, as_type: str = "variant") -> Column:
     session to letting the last value win, as other JSON parsers do.
     """
     SparkSession.active().conf.set(ALLOW_DUPLICATE_KEYS, True)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"end of text":1}]')))
-    whole = F.filter(F.array(framed), lambda pair: F.try_variant_get(pair, "$[1]['end of text']", "int").isNotNull())
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":1}}]')))
+    whole = F.filter(F.array(framed), lambda pair: F.try_variant_get(pair, f"$[1].{_END_MARK}", "int").isNotNull())
     return F.try_variant_get(F.get(whole, 0), "$[0]", as_type)
 
 

@@ -72,6 +72,7 @@ def test_json_is_parsed_strictly_and_compared_like_python_values(spark):
         '{"b":"1.0","a":0,"a":[1.5,1]}', '{"a": [1.5, 1], "b": "1"}', " [ ] ", "{}", '"\\u00e9\\""', '"é\\""',
     ]
     broken = ["", "1 2", "1,2", "[1]]", '{"a": 1} x', '{"a": 1', "'a'", "NaN", "01", None]
+    broken.append('{"a":1},{"end of text":1}] junk')
     table = small_table(spark, [[text] for text in good + broken], "text string")
     table = table.withColumn("value", parse_strictly("text"))
     found = {
