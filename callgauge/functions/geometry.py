@@ -58,21 +58,15 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.
     return points[chosen]
 
 
-def seed_centres(
-    points: np.ndarray, weights: np.ndarray, count: int, seed: int, starts: int, steps: int = 40
-) -> tuple[float, np.ndarray]:
-    """The best of several k-means runs on a weighted sample: its sum of squares and its centres."""
-    random, runs = np.random.default_rng([seed, count]), []
-    for _ in range(starts):
-        centres = _spread_out(points, weights, count, random)
-        best = (np.inf, centres)
-        for _ in range(steps):
-            squares = squared_distances(points, centres)
-            labels = squares.argmin(axis=1)
-            spread = weights @ squares[np.arange(len(points)), labels]
-            sums = _cluster_sums(points, weights, labels, len(centres))
-            if not sums[:, -1].all() or spread >= best[0] * (1 - 1e-5):
-                break
-            best, centres = (spread, centres), sums[:, :-1] / sums[:, -1:]
-        runs.append(best)
-    return min(runs, key=lambda run: run[0])
+def seed_centres(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """The centres that one k-means run on weighted points ends with. Each is the nearest one for some point."""
+    kept = centres = _spread_out(points, weights, count, random)
+    lowest = np.inf
+    while True:
+        squares = squared_distances(points, centres)
+        labels = squares.argmin(axis=1)
+        spread = weights @ squares[np.arange(len(points)), labels]
+        sums = _cluster_sums(points, weights, labels, len(centres))
+        if not sums[:, -1].all() or spread >= lowest * (1 - 1e-5):
+            return kept
+        kept, lowest, centres = centres, spread, sums[:, :-1] / sums[:, -1:]

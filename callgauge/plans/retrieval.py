@@ -2,6 +2,7 @@
 
 Each hub is a corpus of its own. Jobs that retrieve keep their index in `index_dir` and reuse it if it is
 there, so that later question sets need not read the catalog. Name a new folder after the catalog has changed.
+An index holds equal records once, with a table of their ids, and serves any number of results per question.
 """
 
 import numpy as np
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 from callgauge.functions.json_values import DICT, parse_strictly, string_at
 from callgauge.operators.neighbours import (
     CELLS_SCHEMA,
-    MAX_RESULTS,
+    MEMBERS_SCHEMA,
     TIE_DECIMALS,
     Side,
     approximate_neighbours,
     build_index,
+    keep_nearest,
     nearest_neighbours,
     search_in_tiles,
-    without_surplus_copies,
+    with_copies,
 )
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
 from callgauge.sources.schemas import API_DOCS, API_QUESTIONS
@@ -39,7 +41,6 @@ TARGET_RECALL = 0.96
 
 TERMS_SCHEMA = "hub string, token string, idf double, mean_length double"
 POSTINGS_SCHEMA = "hub string, token string, api_id bigint, weight double"
-MEMBERS_SCHEMA = "space string, id bigint, vector array<double>, cell int"
 
 INSTRUCTIONS = (
     "Solve this with a short Python program that makes one call to an API from %s.\n"
@@ -56,6 +57,7 @@ _TILE_QUESTIONS = 65_536
 _TILE_POSTINGS = 1_000_000
 _EXACT_CELL_ROWS = 2048
 _APPROXIMATE_CELL_ROWS = 16
+_APPROXIMATE_ROUNDS = 2
 
 
 def ingest_api_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,11 +111,12 @@ def _term_statistics(apis: DataFrame) -> DataFrame:
 
 
 def _postings(apis: DataFrame, terms: DataFrame) -> DataFrame:
-    """The `weight` that each token adds to the BM25 score of each record that holds it."""
+    """The `weight` that each token adds to the BM25 score of each distinct record that holds it."""
     tokens, idf, frequency = F.split("record", " "), F.col("idf"), F.col("frequency")
     damping = K1 * (1 - B + B * F.col("length") / F.col("mean_length"))
     return (
-        without_surplus_copies(apis.select("hub", "api_id", "record"), ["hub", "record"], F.desc("api_id"))
+        apis.groupBy("hub", "record")
+        .agg(F.max("api_id").alias("api_id"))
         .select("hub", "api_id", F.array_size(tokens).alias("length"), tokens.alias("tokens"))
         .withColumn("token", F.explode("tokens"))
         .groupBy("hub", "api_id", "length", "token")
@@ -181,20 +184,24 @@ def bm25_top_apis(
     Common words link nearly every question to nearly every record, so joining on tokens would emit all pairs.
     Instead the index's `postings` are sharded by record and searched where they lie.
     """
-    if not 1 <= count <= MAX_RESULTS:
-        raise ValueError(f"an index serves from 1 to {MAX_RESULTS} results per search, not {count}")
+    if count < 1:
+        raise ValueError("count must be at least 1")
     index_dir = f"{index_dir or scratch_folder(spark)}/keywords"
-    questions = spark.read.load(f"{data_dir}/api_questions.{input_format}", input_format, API_QUESTIONS)
+    reader = spark.read.format(input_format).option("mode", "FAILFAST")
+    questions = reader.schema(API_QUESTIONS).load(f"{data_dir}/api_questions.{input_format}")
 
     if saved := finished_versions(spark, index_dir, "postings"):
         index = saved[max(saved)]
     else:
         index = new_version(spark, index_dir)
-        apis = spark.read.load(f"{data_dir}/api_docs.{input_format}", input_format, API_DOCS, mode="FAILFAST")
+        apis = reader.schema(API_DOCS).load(f"{data_dir}/api_docs.{input_format}")
+        content = F.sha2(F.to_json(F.struct("hub", "record")), 256)
+        apis.select(content.alias("content"), "api_id").write.parquet(f"{index}/copies")
         _term_statistics(apis).write.parquet(f"{index}/terms")
         terms = spark.read.schema(TERMS_SCHEMA).parquet(f"{index}/terms")
         _postings(apis, terms).write.parquet(f"{index}/postings")
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings")
+    copies = spark.read.schema("content string, api_id bigint").parquet(f"{index}/copies")
 
     found = search_in_tiles(
         Side(questions.select("hub", "question_id", "text").dropna(), "question_id", _TILE_QUESTIONS),
@@ -204,8 +211,13 @@ def bm25_top_apis(
         "question_id bigint, api_id bigint, score double",
     )
     best_first = Window.partitionBy("question_id").orderBy(F.round("score", TIE_DECIMALS).desc(), F.desc("api_id"))
-    ranked = found.select("question_id", F.row_number().over(best_first).alias("rank"), "api_id", "score")
-    return ranked.where(F.col("rank") <= count)
+    rank = F.row_number().over(best_first).alias("rank")
+    best_records = found.select("*", rank).where(F.col("rank") <= count)
+    return (
+        with_copies(best_records, copies, "api_id", F.desc("api_id"), count)
+        .select("question_id", rank, "api_id", "score")
+        .where(F.col("rank") <= count)
+    )
 
 
 def _unit_vectors(rows: DataFrame, identity: Column) -> DataFrame:
@@ -221,8 +233,8 @@ def _unit_vectors(rows: DataFrame, identity: Column) -> DataFrame:
     return rows.select(space.alias("space"), identity.alias("id"), F.explode(unit_vector_if_any).alias("vector"))
 
 
-def _vector_index(apis: DataFrame, index_dir: str, cell_rows: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The members and cells of the index in `index_dir`, which is built and saved first if it is not there.
+def _vector_index(apis: DataFrame, index_dir: str, cell_rows: int, rounds: int, seed: int = 0) -> list[DataFrame]:
+    """The members, cells and copies of the index in `index_dir`, which is built and saved first if it is not there.
 
     An index lets the lower id win a tie. Its ids are the inverted bits of `api_id`, so the greater one wins.
     """
@@ -231,23 +243,31 @@ def _vector_index(apis: DataFrame, index_dir: str, cell_rows: int, seed: int = 0
         index = saved[max(saved)]
     else:
         index = new_version(spark, index_dir)
-        members, cells = build_index(_unit_vectors(apis, F.bitwise_not("api_id")), cell_rows, seed)
+        vectors = _unit_vectors(apis, F.bitwise_not("api_id"))
+        vectors = vectors.withColumn("content", F.sha2(F.to_json(F.struct("space", "vector")), 256))
+        distinct = vectors.groupBy("content", "space", "vector").agg(F.min("id").alias("id"))
+        members, cells = build_index(distinct, cell_rows, rounds, seed)
+        vectors.select("content", F.col("id").alias("neighbour")).write.parquet(f"{index}/copies")
         members.write.parquet(f"{index}/members")
         cells.write.parquet(f"{index}/cells")
-    members = spark.read.schema(MEMBERS_SCHEMA).parquet(f"{index}/members")
-    return members, spark.read.schema(CELLS_SCHEMA).parquet(f"{index}/cells")
+    schemas = {"members": MEMBERS_SCHEMA, "cells": CELLS_SCHEMA, "copies": "content string, neighbour bigint"}
+    return [spark.read.schema(schema).parquet(f"{index}/{table}") for table, schema in schemas.items()]
 
 
 def cosine_top_apis(
     spark: SparkSession, data_dir: str, index_dir: str | None = None, count: int = 5, input_format: str = "parquet"
 ) -> DataFrame:
     """Retrieve the API records whose embeddings have the greatest cosine with each question's, exactly."""
-    apis = spark.read.load(f"{data_dir}/api_docs.{input_format}", input_format, API_DOCS, mode="FAILFAST")
-    questions = spark.read.load(f"{data_dir}/api_questions.{input_format}", input_format, API_QUESTIONS)
+    if count < 1:
+        raise ValueError("count must be at least 1")
+    reader = spark.read.format(input_format).option("mode", "FAILFAST")
+    apis = reader.schema(API_DOCS).load(f"{data_dir}/api_docs.{input_format}")
+    questions = reader.schema(API_QUESTIONS).load(f"{data_dir}/api_questions.{input_format}")
 
-    members, cells = _vector_index(apis, f"{index_dir or scratch_folder(spark)}/vectors", _EXACT_CELL_ROWS)
-    found = nearest_neighbours(_unit_vectors(questions, F.col("question_id")), members, cells, count, ["cosine"])
-    return found.select(
+    index_dir = f"{index_dir or scratch_folder(spark)}/vectors"
+    members, cells, copies = _vector_index(apis, index_dir, _EXACT_CELL_ROWS, rounds=0)
+    found = nearest_neighbours(_unit_vectors(questions, F.col("question_id")), members, cells, count)
+    return keep_nearest(with_copies(found, copies, "neighbour", F.col("neighbour"), count), count).select(
         F.col("id").alias("question_id"),
         "rank",
         F.bitwise_not("neighbour").alias("api_id"),
@@ -262,15 +282,23 @@ def approx_top_apis(
     count: int = 5,
     input_format: str = "parquet",
     seed: int = 42,
+    trial_questions: int = 1000,
 ) -> DataFrame:
-    """Retrieve at least 90% of what `cosine_top_apis` finds, comparing each question with a part of the catalog."""
-    apis = spark.read.load(f"{data_dir}/api_docs.{input_format}", input_format, API_DOCS, mode="FAILFAST")
-    questions = spark.read.load(f"{data_dir}/api_questions.{input_format}", input_format, API_QUESTIONS)
+    """Retrieve at least 90% of what `cosine_top_apis` finds, comparing each question with a part of the catalog.
+
+    How large a part that takes is measured against a full search for `trial_questions`, drawn by a hash.
+    """
+    if count < 1:
+        raise ValueError("count must be at least 1")
+    reader = spark.read.format(input_format).option("mode", "FAILFAST")
+    apis = reader.schema(API_DOCS).load(f"{data_dir}/api_docs.{input_format}")
+    questions = reader.schema(API_QUESTIONS).load(f"{data_dir}/api_questions.{input_format}")
 
     index_dir = f"{index_dir or scratch_folder(spark)}/cells-{seed}"
-    members, cells = _vector_index(apis, index_dir, _APPROXIMATE_CELL_ROWS, seed)
+    members, cells, copies = _vector_index(apis, index_dir, _APPROXIMATE_CELL_ROWS, _APPROXIMATE_ROUNDS, seed)
     probes = _unit_vectors(questions, F.col("question_id"))
-    return approximate_neighbours(probes, members, cells, count, "cosine", TARGET_RECALL, seed).select(
+    found = approximate_neighbours(probes, members, cells, count, TARGET_RECALL, trial_questions, seed)
+    return keep_nearest(with_copies(found, copies, "neighbour", F.col("neighbour"), count), count).select(
         F.col("id").alias("question_id"),
         "rank",
         F.bitwise_not("neighbour").alias("api_id"),

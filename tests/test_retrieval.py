@@ -92,46 +92,49 @@ def test_saved_index_serves_later_questions_in_small_tiles(spark, data, make_dat
     assert_same(getattr(retrieval, job)(spark, without_catalog.path, out), catalog.stated(job))
 
 
-@pytest.mark.parametrize("trained_cells", [1024, 2], ids=["trained centres", "sampled centres"])
-def test_cells_are_skipped_without_losing_a_neighbour(spark, monkeypatch, trained_cells):
-    monkeypatch.setattr(neighbours, "_MAX_TRAINED_CELLS", trained_cells)
-    draw = np.random.default_rng(3)
-    points = np.column_stack(
-        [draw.normal(size=(900, 2)) + 9 * draw.integers(0, 4, (900, 2)), draw.integers(0, 2, 900), np.ones(900)]
-    )
-    points[200:500] = points[0]
-    schema = "space string, id bigint, vector array<double>"
-    probes, members = (
-        small_table(spark, [("s", n, points[n].tolist()) for n in ids], schema) for ids in (range(100), range(100, 900))
-    )
-    (members, cells), visits = neighbours.build_index(members, cell_rows=25), []
-    monkeypatch.setattr(
-        neighbours,
-        "search_in_tiles",
-        lambda *given, search=neighbours.search_in_tiles: visits.append(given[0].rows.count()) or search(*given),
-    )
-    expected = [
-        (probe, metric, rank, *found[1:])
-        for metric, order in (("manhattan", 1), ("euclidean", 2), ("cubic", 3))
-        for probe in range(100)
-        for gaps in [np.linalg.norm(points[100:] - points[probe], order, axis=1)]
-        for rank, found in enumerate(sorted(zip(gaps.round(9), range(100, 900), gaps))[:4], 1)
-    ]
-    found = neighbours.nearest_neighbours(probes, members, cells, 4, ["manhattan", "euclidean", "cubic"])
-    assert_same(found.select("id", "metric", "rank", "neighbour", "distance"), expected)
-    assert sum(visits) < 100 * cells.count() / 4
-
-
-@pytest.mark.parametrize("metric", ["manhattan", "euclidean", "cubic"])
-def test_rounded_lower_bounds_lose_no_neighbour(metric):
-    # Flags of very different sizes and a far-off centre make single precision cancel badly.
-    draw = np.random.default_rng(5)
-    flags = (draw.random((700, 40)) < 0.97) * np.logspace(-2, 3, 40)
-    points = np.column_stack([flags, draw.integers(0, 5, (700, 3)), 1e3 + draw.normal(size=(700, 2)) / 100])
-    probes, members = points[:150], points[150:]
-    gaps = np.array([np.linalg.norm(members - probe, neighbours.METRICS[metric], axis=1) for probe in probes])
-    _, found, _ = neighbours._closest(probes, np.full(len(probes), np.inf), members, metric, 7)
-    assert (found.reshape(-1, 7) == gaps.round(9).argsort(axis=1, kind="stable")[:, :7]).all()
+@pytest.mark.parametrize("job", ["bm25_top_apis", "cosine_top_apis"])
+def test_a_hundred_copies_can_all_be_retrieved(spark, make_data, job):
+    copies = [{"api_id": n, "hub": "h", "record": "rare words", "embedding": [1.0, 0.0]} for n in range(100)]
+    others = [{"api_id": n, "hub": "h", "record": f"other words {n}", "embedding": [1.0, n]} for n in range(100, 300)]
+    question = {"question_id": 1, "hub": "h", "text": "rare words", "embedding": [2.0, 0.0]}
+    data = make_data(api_docs=copies + others, api_questions=[question])
+    found = [row.api_id for row in getattr(retrieval, job)(spark, data.path, count=101).orderBy("rank").collect()]
+    assert found[:100] == list(range(99, -1, -1)) and found[100] >= 100
+
+
+def test_compared_pairs_grow_slower_than_all_pairs_in_few_dimensions(spark, monkeypatch):
+    pairs, shares, search_cells = [], [], neighbours._search_cells
+
+    def counting(visits, members, count):
+        pairs.append(visits.join(members, ["space", "cell"]).count())
+        return search_cells(visits, members, count)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counting)
+    for size in (400, 6400):
+        points = np.random.default_rng(size).normal(size=(100 + size, 3))
+        points /= np.linalg.norm(points, axis=1)[:, None]
+        probes, members = (
+            small_table(spark, [("s", n, points[n].tolist()) for n in ids], "space string, id long, vector array<double>")
+            for ids in (range(100), range(100, len(points)))
+        )
+        expected = [
+            (probe, rank, 100 + int(member), gaps[member])
+            for probe in range(100)
+            for gaps in [1 - points[100:] @ points[probe]]
+            for rank, member in enumerate(gaps.argsort()[:4], 1)
+        ]
+        found = neighbours.nearest_neighbours(probes, *neighbours.build_index(members, cell_rows=16, rounds=0), 4)
+        assert_same(found.select("id", "rank", "neighbour", "distance"), expected)
+        shares.append(sum(pairs[-2:]) / (100 * size))
+    assert shares[0] < 0.35 and shares[1] < shares[0] / 3
+
+
+def test_a_broken_question_line_stops_the_search(spark, data, tmp_path):
+    write_jsonl(tmp_path / "api_docs.json", data["api_docs"][:5])
+    # A made-up line that was cut off in mid-write.
+    (tmp_path / "api_questions.json").write_text('{"question_id": 1, "hub": "mod\n')
+    with pytest.raises(Exception, match="FAILFAST|FAILED_READ_FILE"):
+        retrieval.bm25_top_apis(spark, str(tmp_path), input_format="json").collect()
 
 
 def test_approximate_search_finds_most_true_neighbours(spark, data):
