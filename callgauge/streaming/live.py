@@ -5,11 +5,16 @@ again with the same `state_dir`, it resumes. Late and repeated rows do not chang
 the matching `live_*` job reads what it has published.
 
 Each micro-batch writes its tables into a version folder of `state_dir` that bears its number, and reads only
-the versions before it. If Spark repeats a batch after a stop, it therefore writes the same rows again. Large
-tables get just the batch's changes, and every 20th batch a whole copy, so a read opens at most 20 versions.
+the versions before it. If Spark repeats a batch after a stop, it therefore writes the same rows again. Small
+tables are written whole by every batch. Those that grow with the stream are a `_History`, of which a batch reads
+and rewrites only the buckets that its own rows touch.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS
@@ -22,7 +27,9 @@ from callgauge.plans.testset import list_entries
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
 from callgauge.sources.schemas import AGENT_RUNS, BATTLES, EVAL_CASES, MEMORY_OPS, MODEL_REGISTRY, MODEL_RESULTS
 
-COMPACT_EVERY = 20
+# Histories are bucketed by a hash of their key, or by the hour.
+KEY_BUCKETS = 4096
+HOUR_MICROS = 3600 * 10**6
 
 VERDICTS = """
     model string, category string, entry_id string,
@@ -31,16 +38,61 @@ SCORES = "model string, category string, correct_count bigint, total_count bigin
 GAMES = "pool string, time bigint, battle_id bigint, a string, b string, score double"
 RATINGS = "category string, stage string, agent string, rating double, battles bigint, horizon bigint"
 STORES = f"{SNAPSHOT_SCHEMA}, batch bigint"
+RUNS = "run_id bigint, ts timestamp, failed boolean, failed_agent string"
 WINDOWS = "window_start timestamp, runs bigint, failures bigint, failing_agents bigint"
 FEED = "run_id bigint, feed_no int, ts timestamp, agent string, output string"
 
 
-def _table_parts(spark: SparkSession, state_dir: str, table: str, before: int | None = None) -> list[str]:
-    """The paths that make up a table now, or `before` a batch: its last whole copy and the changes since."""
+def _last_written(spark: SparkSession, state_dir: str, table: str, before: int | None = None) -> list[str]:
+    """The path of a table's newest version, or of the newest `before` a batch; no path if there is none."""
     versions = finished_versions(spark, state_dir, table)
-    numbers = [number for number in versions if before is None or number < before]
-    whole_copy = max(numbers, default=0) // COMPACT_EVERY * COMPACT_EVERY
-    return [f"{versions[number]}/{table}" for number in numbers if number >= whole_copy]
+    return [f"{folder}/{table}" for number, folder in versions.items() if before is None or number < before][-1:]
+
+
+class _History:
+    """A table that grows with the stream, as it stands now or `before` a batch.
+
+    Every row belongs to a bucket, and every batch adds one part with the rows of its buckets. A small list says
+    which parts hold which bucket, so others are never opened. A batch takes over a bucket's older parts while they
+    are no larger than twice what it has gathered. So a bucket of n rows lies in about log n parts at most, and
+    each row is rewritten about that often.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, table: str, schema: str, before: int | None = None):
+        self.spark, self.table, self.schema = spark, table, f"{schema}, bucket bigint"
+        self.parts = defaultdict(list)
+        for listing in _last_written(spark, state_dir, f"{table}_parts", before):
+            for bucket, rows, path in sorted(spark.read.parquet(listing).collect(), reverse=True):
+                self.parts[bucket].append((rows, path))
+
+    def _scan(self, parts: dict[int, list[tuple[int, str]]]) -> DataFrame:
+        paths = sorted({path for own in parts.values() for _, path in own})
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if parts is self.parts else rows.where(F.col("bucket").isin([*filter(parts.get, parts)]))
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all. A row that a later part has taken over may come more than once."""
+        parts = self.parts if buckets is None else {bucket: self.parts[bucket] for bucket in buckets}
+        return self._scan(parts).drop("bucket")
+
+    def add(self, rows: DataFrame, bucket: Column, batch_dir: str, merge: Callable[[DataFrame], DataFrame]) -> set[int]:
+        """Write a batch's rows and return their buckets. `merge` drops the repeated and the superseded rows."""
+        arrived, taken_over = dict(rows.groupBy(bucket).count().collect()), defaultdict(list)
+        for number, size in arrived.items():
+            older = self.parts[number]
+            while older and older[-1][0] <= 2 * size:
+                size += older[-1][0]
+                taken_over[number].append(older.pop())
+            older.append((size, f"{batch_dir}/{self.table}"))
+
+        # Sorted by bucket, a part lets Parquet skip the buckets that a reader has not asked for.
+        merged = merge(rows.unionByName(self._scan(taken_over).drop("bucket")))
+        merged.withColumn("bucket", bucket).sortWithinPartitions("bucket").write.parquet(f"{batch_dir}/{self.table}")
+        listed = [(number, size, path) for number, own in self.parts.items() for size, path in own]
+        listing = pa.array(listed, pa.struct({"bucket": pa.int64(), "rows": pa.int64(), "path": pa.string()}))
+        listing = self.spark.createDataFrame(pa.Table.from_struct_array(listing))
+        listing.coalesce(1).write.parquet(f"{batch_dir}/{self.table}_parts")
+        return set(arrived)
 
 
 def stream_category_accuracy(
@@ -55,6 +107,7 @@ def stream_category_accuracy(
     A write replaces the verdict for its model and entry only if it is newer. Scores move by the difference
     between old and new verdicts; nothing is counted afresh.
     """
+    ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_folder(spark)
     entries = list_entries(spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet"))
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -63,20 +116,20 @@ def stream_category_accuracy(
     # A stream copies the session's settings when it starts, which is before the first reply is parsed.
     spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
 
+    def newest(verdicts: DataFrame) -> DataFrame:
+        return verdicts.groupBy(*key).agg(F.max("verdict").alias("verdict"))
+
     def apply_batch(writes: DataFrame, batch: int) -> None:
         batch_dir = new_version(spark, state_dir, batch)
-        known = spark.read.schema(VERDICTS).parquet(*_table_parts(spark, state_dir, "verdicts", batch))
-        scores = spark.read.schema(SCORES).parquet(*_table_parts(spark, state_dir, "scores", batch)[-1:])
+        before, after = (_History(spark, state_dir, "verdicts", VERDICTS, batch) for _ in range(2))
+        scores = spark.read.schema(SCORES).parquet(*_last_written(spark, state_dir, "scores", batch))
 
         answered = entries.join(writes.select("entry_id").distinct(), "entry_id", "left_semi")
         verdict = F.struct("written_at", "write_id", "valid").alias("verdict")
-        verdicts = judge_results(writes, answered, registry).select(*key, verdict)
-        if batch % COMPACT_EVERY == 0:
-            verdicts = verdicts.unionByName(known).groupBy(*key).agg(F.max("verdict").alias("verdict"))
-        verdicts.write.parquet(f"{batch_dir}/verdicts")
+        written = judge_results(writes, answered, registry).select(*key, verdict).checkpoint()
+        touched = after.add(written, F.pmod(F.xxhash64("model", "category"), KEY_BUCKETS), batch_dir, newest)
 
-        written = spark.read.schema(VERDICTS).parquet(f"{batch_dir}/verdicts")
-        earlier = known.join(written, key, "left_semi").groupBy(*key).agg(F.max("verdict").alias("earlier"))
+        earlier = newest(before.read(touched).join(written, key, "left_semi")).withColumnRenamed("verdict", "earlier")
         gain = F.col("verdict.valid").cast("bigint") - F.col("earlier.valid").eqNullSafe(True).cast("bigint")
         updated = (
             written.join(earlier, key, "left")
@@ -102,7 +155,7 @@ def stream_category_accuracy(
 
 def live_category_accuracy(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read the scores that `stream_category_accuracy` published last."""
-    return spark.read.schema(SCORES).parquet(*_table_parts(spark, state_dir, "scores")[-1:])
+    return spark.read.schema(SCORES).parquet(*_last_written(spark, state_dir, "scores"))
 
 
 def stream_elo(
@@ -127,14 +180,12 @@ def stream_elo(
 
     def apply_batch(battles: DataFrame, batch: int) -> None:
         batch_dir = new_version(spark, state_dir, batch)
-        known = spark.read.schema(GAMES).parquet(*_table_parts(spark, state_dir, "games", batch))
-        ratings = spark.read.schema(RATINGS).parquet(*_table_parts(spark, state_dir, "ratings", batch)[-1:])
+        history = _History(spark, state_dir, "games", GAMES, batch)
+        ratings = spark.read.schema(RATINGS).parquet(*_last_written(spark, state_dir, "ratings", batch))
         settled = ratings.where(F.col("stage") == "settled")
 
-        # The history is kept in time order, so that reading its recent part skips most files.
         arrived = category_games(battles).checkpoint()
-        new_games = arrived.unionByName(known).distinct() if batch % COMPACT_EVERY == 0 else arrived
-        new_games.orderBy("time").write.parquet(f"{batch_dir}/games")
+        history.add(arrived, F.floor(F.col("time") / HOUR_MICROS), batch_dir, lambda games: games.distinct())
 
         # Per category with new games: the time to `resume` from (null for the start), and the next `horizon`.
         spans = (
@@ -149,9 +200,8 @@ def stream_elo(
             .checkpoint()
         )
         since = spans.agg(F.when(F.count("resume") == F.count("*"), F.min("resume"))).first()[0]
-        history = spark.read.schema(GAMES).parquet(*_table_parts(spark, state_dir, "games", batch + 1))
         games = (
-            (history if since is None else history.where(F.col("time") >= since))
+            history.read([hour for hour in history.parts if since is None or hour >= since // HOUR_MICROS])
             .withColumnRenamed("pool", "category")
             .join(F.broadcast(spans) if groups_fit_a_task(spans) else spans, "category")
             .where(F.col("resume").isNull() | (F.col("time") >= F.col("resume")))
@@ -188,10 +238,15 @@ def stream_elo(
 
 def live_elo(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read the ratings that `stream_elo` published last."""
-    ratings = spark.read.schema(RATINGS).parquet(*_table_parts(spark, state_dir, "ratings")[-1:])
+    ratings = spark.read.schema(RATINGS).parquet(*_last_written(spark, state_dir, "ratings"))
     return ratings.where(F.col("stage") == "live").select("category", "agent", "rating", "battles")
 
 
+def _newest_stores(versions: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*STORE).orderBy(F.desc("batch")))
+    return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+
 def stream_memory_state(
     spark: SparkSession,
     data_dir: str,
@@ -208,37 +263,31 @@ def stream_memory_state(
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_folder(spark)
     arriving = spark.readStream.schema(MEMORY_OPS).option("maxFilesPerTrigger", files_per_batch)
-    age = F.row_number().over(Window.partitionBy(*STORE).orderBy(F.desc("batch")))
+    bucket = F.pmod(F.xxhash64(*STORE), KEY_BUCKETS)
 
     def apply_batch(ops: DataFrame, batch: int) -> None:
         batch_dir = new_version(spark, state_dir, batch)
-        history = spark.read.schema(MEMORY_OPS).parquet(*_table_parts(spark, state_dir, "operations", batch))
-        versions = spark.read.schema(STORES).parquet(*_table_parts(spark, state_dir, "stores", batch))
+        operations = _History(spark, state_dir, "operations", MEMORY_OPS, batch)
+        stores = _History(spark, state_dir, "stores", STORES, batch)
 
         arrived = ops.dropDuplicates(["op_id"]).checkpoint()
+        buckets = operations.add(arrived, bucket, batch_dir, lambda known: known.dropDuplicates(["op_id"]))
         earliest = F.min(F.struct(F.unix_micros("ts").alias("time"), "op_id")).alias("earliest")
         touched = (
-            versions.join(arrived.groupBy(*STORE).agg(earliest), STORE)
-            .withColumn("age", age)
-            .where(F.col("age") == 1)
+            _newest_stores(stores.read(buckets).join(arrived.groupBy(*STORE).agg(earliest), STORE))
             .withColumn("overtaken", F.col("earliest") < F.struct("time", "op_id"))
-            .drop("batch", "earliest", "age")
+            .drop("batch", "earliest")
             .checkpoint()
         )
-        replayed = replay_operations(
-            history.join(touched.where(F.col("overtaken")), STORE, "left_semi").unionByName(arrived),
-            touched.where(~F.col("overtaken")).drop("overtaken"),
-        )
-        stores = (
-            replayed.where(F.col("op") == "snapshot")
-            .withColumn("batch", F.lit(batch).cast("bigint"))
-            .select(*versions.columns)
+        overtaken, in_order = touched.where(F.col("overtaken")), touched.where(~F.col("overtaken")).drop("overtaken")
+        past = operations.read(row[0] for row in overtaken.select(bucket).distinct().collect())
+        changed = (
+            replay_operations(past.join(overtaken, STORE, "left_semi").unionByName(arrived), in_order)
+            .where(F.col("op") == "snapshot")
+            .select(*in_order.columns, F.lit(batch).cast("bigint").alias("batch"))
+            .checkpoint()
         )
-        if batch % COMPACT_EVERY == 0:
-            arrived = arrived.unionByName(history).dropDuplicates(["op_id"])
-            stores = stores.unionByName(versions).withColumn("age", age).where(F.col("age") == 1).drop("age")
-        arrived.write.parquet(f"{batch_dir}/operations")
-        stores.write.parquet(f"{batch_dir}/stores")
+        stores.add(changed, bucket, batch_dir, _newest_stores)
 
     query = (
         arriving.parquet(f"{data_dir}/memory_ops.parquet*")
@@ -254,13 +303,14 @@ def stream_memory_state(
 
 def live_memory_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read the entries of the stores that `stream_memory_state` has published so far."""
-    versions = spark.read.schema(STORES).parquet(*_table_parts(spark, state_dir, "stores"))
-    return (
-        versions.withColumn("age", F.row_number().over(Window.partitionBy(*STORE).orderBy(F.desc("batch"))))
-        .where(F.col("age") == 1)
-        .select(*STORE, F.inline("entries"))
-        .drop("embedding")
-    )
+    stores = _newest_stores(_History(spark, state_dir, "stores", STORES).read())
+    return stores.select(*STORE, F.inline("entries")).drop("embedding")
+
+
+def _newest_counts(versions: DataFrame) -> DataFrame:
+    """A window's counts only ever grow, so its highest are its latest."""
+    highest = (F.max(name).alias(name) for name in ("runs", "failures", "failing_agents"))
+    return versions.groupBy("window_start").agg(*highest)
 
 
 def stream_success_rate(
@@ -271,46 +321,47 @@ def stream_success_rate(
     every: str | None = None,
     window: str = "30 minutes",
     slide: str = "5 minutes",
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Give success and failure rates per sliding window, publishing the changed `windows` after each batch.
 
-    A run counts once, in its own windows, however late it is. A stream that never ends should set
-    `max_lateness`, such as "1 day", which lets Spark forget older run ids and windows.
+    A run counts once, in its own windows, however late it is. The runs are kept by the hour, and a batch counts the
+    windows that it touches afresh from those hours alone. So nothing piles up in memory, and nothing expires.
     """
+    ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_folder(spark)
     arriving = spark.readStream.schema(AGENT_RUNS).option("maxFilesPerTrigger", files_per_batch)
-    runs = arriving.parquet(f"{data_dir}/agent_runs.parquet*")
-    if max_lateness is not None:
-        runs = runs.withWatermark("ts", max_lateness)
-
-    # A stream cannot count distinct values, so it counts the first failure of each agent in each window.
     failed, in_window = ~F.col("is_success").eqNullSafe(True), F.window("ts", window, slide)
-    outcomes = (
-        runs.select("run_id", "ts", failed.alias("failed")).dropDuplicates(["run_id", "ts"]).select(in_window, "failed")
-    )
-    first_failures = runs.where(failed & F.col("agent").isNotNull()).select(in_window, "agent").dropDuplicates()
-    tallies = (
-        outcomes.unionByName(first_failures, allowMissingColumns=True)
-        .groupBy("window")
-        .agg(
-            F.count("failed").alias("runs"),
-            F.count_if("failed").alias("failures"),
-            F.count("agent").alias("failing_agents"),
-        )
-        .select(F.col("window.start").alias("window_start"), "runs", "failures", "failing_agents")
-    )
 
-    def apply_batch(changed: DataFrame, batch: int) -> None:
-        if batch % COMPACT_EVERY == 0:
-            known = spark.read.schema(WINDOWS).parquet(*_table_parts(spark, state_dir, "windows", batch))
-            highest = (F.max(name).alias(name) for name in ("runs", "failures", "failing_agents"))
-            changed = changed.unionByName(known).groupBy("window_start").agg(*highest)
-        changed.write.parquet(f"{new_version(spark, state_dir, batch)}/windows")
+    def hour_of(moment: str) -> Column:
+        return F.floor(F.unix_micros(moment) / HOUR_MICROS)
+
+    def apply_batch(runs: DataFrame, batch: int) -> None:
+        batch_dir = new_version(spark, state_dir, batch)
+        history = _History(spark, state_dir, "runs", RUNS, batch)
+        history.add(runs, hour_of("ts"), batch_dir, lambda known: known.distinct())
+
+        touched = runs.select(in_window).distinct().checkpoint()
+        hours = touched.select(F.explode(F.sequence(hour_of("window.start"), hour_of("window.end")))).distinct()
+        counted = (
+            history.read(row[0] for row in hours.collect())
+            .distinct()
+            .groupBy(in_window)
+            .agg(
+                F.count("*").alias("runs"),
+                F.count_if("failed").alias("failures"),
+                F.count_distinct("failed_agent").alias("failing_agents"),
+            )
+            .join(touched, "window", "left_semi")
+            .select(F.col("window.start").alias("window_start"), "runs", "failures", "failing_agents")
+            .checkpoint()
+        )
+        windows = _History(spark, state_dir, "windows", WINDOWS, batch)
+        windows.add(counted, hour_of("window_start"), batch_dir, _newest_counts)
 
     query = (
-        tallies.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
+        arriving.parquet(f"{data_dir}/agent_runs.parquet*")
+        .select("run_id", "ts", failed.alias("failed"), F.when(failed, F.col("agent")).alias("failed_agent"))
+        .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
@@ -321,15 +372,14 @@ def stream_success_rate(
 
 def live_success_rate(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read the windows that `stream_success_rate` has published so far, with their rates in percent."""
-    versions = spark.read.schema(WINDOWS).parquet(*_table_parts(spark, state_dir, "windows"))
-    # A window's counts only ever grow, so its highest are its latest.
-    runs, failures = F.max("runs"), F.max("failures")
-    return versions.groupBy("window_start").agg(
-        runs.alias("runs"),
-        failures.alias("failures"),
+    runs, failures = F.col("runs"), F.col("failures")
+    return _newest_counts(_History(spark, state_dir, "windows", WINDOWS).read()).select(
+        "window_start",
+        runs,
+        failures,
         (100.0 * (runs - failures) / runs).alias("success_rate"),
         (100.0 * failures / runs).alias("fail_rate"),
-        F.max("failing_agents").alias("failing_agents"),
+        "failing_agents",
     )
 
 
@@ -346,7 +396,7 @@ def stream_error_feed(
     arriving = spark.readStream.schema(AGENT_RUNS).option("maxFilesPerTrigger", files_per_batch)
 
     def apply_batch(failures: DataFrame, batch: int) -> None:
-        shown = spark.read.schema(FEED).parquet(*_table_parts(spark, state_dir, "feed", batch)[-1:])
+        shown = spark.read.schema(FEED).parquet(*_last_written(spark, state_dir, "feed", batch))
         # The batch is cut down by its ids alone, so that long outputs are shuffled only if they make the feed.
         newest_ids = failures.select("run_id").distinct().orderBy(F.desc("run_id")).limit(length)
         feed = (
@@ -374,4 +424,4 @@ def stream_error_feed(
 
 def live_error_feed(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read the feed that `stream_error_feed` published last."""
-    return spark.read.schema(FEED).parquet(*_table_parts(spark, state_dir, "feed")[-1:])
+    return spark.read.schema(FEED).parquet(*_last_written(spark, state_dir, "feed"))

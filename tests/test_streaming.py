@@ -2,24 +2,27 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from callgauge.plans.arena import undo_pairs
-from callgauge.sources.folders import finished_versions
+from callgauge.sources.folders import finished_versions, new_version
 from callgauge.streaming import live
+from tests.odd_rows import battle, case, model, operation, write
 from tests.plain import ratings, scoring
 from tests.plain.memory import Stores
-from tests.support import assert_same, grouped
+from tests.support import assert_same, at, grouped
 
 
 @pytest.fixture
 def replay(spark, data, make_data, out, monkeypatch):
     """Feed a job three files: two in the log's order, then one of very late and repeated rows.
 
-    The job crashes just before its second write to `table`, and is then started again. Its third batch compacts.
+    The job crashes just before its second write to `table`, and is then started again.
     """
 
     def run(job, log, table, *static):
@@ -38,7 +41,6 @@ def replay(spark, data, make_data, out, monkeypatch):
                 raise InterruptedError
             write_parquet(writer, path)
 
-        monkeypatch.setattr(live, "COMPACT_EVERY", 2)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
             patched.setattr(DataFrameWriter, "parquet", crashing)
             job(spark, arriving.path, out, files_per_batch=1)
@@ -72,8 +74,50 @@ def test_success_rate(data, replay):
     assert_same(replay(live.stream_success_rate, "agent_runs", "windows"), data.stated("stream_success_rate"))
 
 
-def test_success_rate_with_bounded_state(spark, data):
-    assert_same(live.stream_success_rate(spark, data.path, max_lateness="1 day"), data.stated("stream_success_rate"))
+def made_up_batch(day):
+    """For each log, a row on the given day whose key and hour no other day has."""
+    name, minutes = f"model {day}", day * 24 * 60
+    return {
+        "model_results": write(name, "irrelevance_1", "No tool fits.", minutes),
+        "battles": battle("a", "b", minutes=minutes),
+        "memory_ops": operation("add", minutes=minutes, model=name, mem_key="key", text="kept"),
+        "agent_runs": {"run_id": day, "ts": at(minutes)},
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "histories"),
+    [
+        (live.stream_category_accuracy, "model_results", ["verdicts"]),
+        (live.stream_elo, "battles", ["games"]),
+        (live.stream_memory_state, "memory_ops", ["operations", "stores"]),
+        (live.stream_success_rate, "agent_runs", ["runs", "windows"]),
+    ],
+)
+def test_a_batch_does_not_open_the_history_of_other_keys_and_hours(spark, make_data, out, job, log, histories):
+    *earlier, last = range(3 if log == "battles" else 2)
+    data = make_data(eval_cases=[case("irrelevance", 1)], model_registry=[model("model 0"), model("model 1")])
+    for day in earlier:
+        data.add_file(log, [made_up_batch(day)[log]])
+        job(spark, data.path, out)
+
+    first_files = {path: path.read_bytes() for name in histories for path in Path(out).glob(f"v{0:010}-*/{name}/part-*")}
+    for path in first_files:
+        path.write_text("deliberately unreadable")
+    data.add_file(log, [made_up_batch(last)[log]])
+    job(spark, data.path, out)
+    for path, content in first_files.items():
+        path.write_bytes(content)
+    assert first_files and job(spark, data.path, out).count() == (12 if log == "agent_runs" else 2)
+
+
+def test_a_bucket_lies_in_few_parts_however_often_it_grows(spark, out):
+    for batch in range(12):
+        history = live._History(spark, out, "numbers", "id bigint", batch)
+        bucket = F.lit(0).cast("bigint")
+        history.add(spark.range(batch, batch + 1), bucket, new_version(spark, out, batch), lambda rows: rows)
+        assert len(history.parts[0]) <= 3
+    assert sorted(live._History(spark, out, "numbers", "id bigint").read().collect()) == spark.range(12).collect()
 
 
 def test_error_feed(data, replay):
