@@ -4,7 +4,8 @@ Replies come from the result store in `result_dir` if one is given, else from th
 is partial: entries without a result do not count. A model is *scored* if at least one of its results counts.
 
 The score store has one version per run. A version holds all `scores`, since those are few, but only the
-`failures` behind the scores that this run wrote; `run` in a score names the version that has its failures.
+`failures` and the `usage` behind the scores that this run wrote; `run` in a score names the version that has them.
+`publish_stored_boards` makes all boards from that store alone, so scoring one more model judges only its replies.
 """
 
 from collections.abc import Sequence
@@ -37,6 +38,8 @@ SCORES_SCHEMA = """
     configs array<struct<config: string, correct_count: bigint, total_count: bigint, accuracy: double>>"""
 FAILURES_SCHEMA = """
     model string, category string, run int, entry_id string, error_type string, result string, accepted string"""
+USAGE_SCHEMA = """
+    model string, category string, run int, latencies array<double>, input_tokens double, output_tokens double"""
 
 # Categories that older runs still hold results for, but that are no longer scored.
 RETIRED_CATEGORIES = r"^(exec_.*|rest|sql|chatable)$"
@@ -177,13 +180,15 @@ def evaluate_results(
     categories: Sequence[str] | None = None,
     strict: bool = False,
     written_before: str | None = None,
+    score_folders: bool = False,
 ) -> DataFrame:
     """Score model replies against the accepted answers, and return the scores per model and category.
 
     Scores and failing entries go to the score store in `score_dir`, where they replace only those of the
     chosen `models` and `categories` (or collections). Results of unknown models, retired categories and
     unknown entries are `set_aside`. `strict` refuses categories that a model has not finished.
-    `written_before`, an ISO time that defaults to UTC, scores the replies as they stood at that moment.
+    `written_before`, an ISO time that defaults to UTC, scores the replies as they stood at that moment. With
+    `score_folders`, each score goes into a subfolder that is named after its model and category.
     """
     ensure_checkpoint_dir(spark)
     score_dir = score_dir or scratch_folder(spark)
@@ -212,7 +217,7 @@ def evaluate_results(
     evidence = F.when(~F.col("valid"), F.struct("entry_id", "error_type", "result", "accepted"))
     verdicts = (
         judge_results(writes, chosen_entries, registry)
-        .select(*SCORE_KEY, "config", "valid", evidence.alias("evidence"))
+        .select(*SCORE_KEY, "config", "valid", evidence.alias("evidence"), *_usage_columns())
         .checkpoint()
     )
     by_format = _format_sensitivity(verdicts).withColumn("category", F.lit(FORMAT_CATEGORY))
@@ -249,8 +254,10 @@ def evaluate_results(
     set_aside.write.json(f"{run_dir}/set_aside.jsonl")
     failures = verdicts.where(~F.col("valid")).select(*SCORE_KEY, F.lit(run).alias("run"), "evidence.*")
     failures.write.json(f"{run_dir}/failures.jsonl", ignoreNullFields=False)
+    usage = verdicts.select(*SCORE_KEY, F.lit(run).alias("run"), "latencies", "input_tokens", "output_tokens")
+    usage.write.parquet(f"{run_dir}/usage.parquet")
     # The scores go last, since writing them is what makes the run count.
-    merged.write.json(f"{run_dir}/scores.jsonl")
+    merged.write.partitionBy(SCORE_KEY if score_folders else []).json(f"{run_dir}/scores.jsonl")
 
     written = spark.read.schema(SCORES_SCHEMA).json(f"{run_dir}/scores.jsonl")
     return written.select(*SCORE_KEY, "correct_count", "total_count", "accuracy")
@@ -262,6 +269,7 @@ def merge_stored_scores(
     score_dir: str | None = None,
     frozen_at: str = "2025-03-08T00:00:00",
     refreshed: Sequence[str] = ("live",),
+    score_folders: bool = False,
 ) -> DataFrame:
     """Score everything as it stood at `frozen_at` (UTC), then bring only the `refreshed` categories up to date.
 
@@ -269,7 +277,7 @@ def merge_stored_scores(
     """
     score_dir = score_dir or scratch_folder(spark)
     evaluate_results(spark, data_dir, score_dir, written_before=frozen_at)
-    evaluate_results(spark, data_dir, score_dir, categories=refreshed)
+    evaluate_results(spark, data_dir, score_dir, categories=refreshed, score_folders=score_folders)
 
     runs = finished_versions(spark, score_dir, "scores.jsonl")
     scores = spark.read.schema(SCORES_SCHEMA).json(f"{runs[max(runs)]}/scores.jsonl")
@@ -396,7 +404,7 @@ def _leaf_shares(node: str) -> dict[str, float]:
     }
 
 
-def _roll_up(verdicts: DataFrame, entries: DataFrame) -> DataFrame:
+def _roll_up(scores: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per scored model and node of the score tree, with its `accuracy` and `total_count`.
 
     Every node is a weighted sum of categories, so the roll-up is one aggregation however deep the tree is.
@@ -409,13 +417,12 @@ def _roll_up(verdicts: DataFrame, entries: DataFrame) -> DataFrame:
         for node in (*leaves, *SCORE_TREE)
         for leaf, share in _leaf_shares(node).items()
     ]
-    shares = verdicts.sparkSession.createDataFrame(pa.Table.from_pylist(shares))
+    shares = scores.sparkSession.createDataFrame(pa.Table.from_pylist(shares))
 
     listed = F.when(F.col("category").isin(leaves), F.struct("category", F.struct("accuracy", "total_count")))
     score = F.try_element_at("scores", "category")
     leaf_scores = (
-        _accuracies(verdicts, *SCORE_KEY)
-        .groupBy("model")
+        scores.groupBy("model")
         .agg(F.map_from_entries(F.collect_list(listed)).alias("scores"))
         .withColumn("category", F.explode(F.lit(leaves)))
         .join(entries.groupBy("category").agg(F.count("*").alias("entries")), "category", "left")
@@ -450,7 +457,7 @@ def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
     entries = list_entries(cases)
-    return _roll_up(judge_results(writes, entries, registry), entries).drop("complete")
+    return _roll_up(_accuracies(judge_results(writes, entries, registry), *SCORE_KEY), entries).drop("complete")
 
 
 def _cell(value: Column, heading: str, percent: bool = False) -> Column:
@@ -459,29 +466,16 @@ def _cell(value: Column, heading: str, percent: bool = False) -> Column:
     return F.when(value.isNull(), "N/A").otherwise(text).alias(heading)
 
 
-def publish_leaderboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
+def _write_overall_board(
+    tree: DataFrame, usage: DataFrame, sensitivity: DataFrame, registry: DataFrame, run_dir: str
 ) -> DataFrame:
-    """Rank the models by overall accuracy, with cost and latency, and publish the board as `overall.csv`."""
-    ensure_checkpoint_dir(spark)
-    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
-    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
-    if result_dir is None:
-        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
-    else:
-        writes = stored_writes(spark, result_dir)
-
-    entries = list_entries(cases)
-    verdicts = (
-        judge_results(writes, entries, registry).select(*SCORE_KEY, "config", "valid", *_usage_columns()).checkpoint()
-    )
+    """Rank the models of a score tree by overall accuracy, write `overall.csv`, and return its main values."""
     models = (
-        _roll_up(verdicts, entries)
-        .groupBy("model")
+        tree.groupBy("model")
         .agg(F.map_from_entries(F.collect_list(F.struct("node", "display"))).alias("shown"))
         .join(registry, "model")
-        .join(_cost_and_latency(verdicts, registry), "model")
-        .join(_format_sensitivity(verdicts).drop("configs"), "model", "left")
+        .join(_cost_and_latency(usage, registry), "model", "left")
+        .join(sensitivity.drop("configs"), "model", "left")
     )
     shown = F.col("shown")
     standings = with_ranks(models, dtype="int", rank=[F.round(shown["overall"], 9).desc(), "model"])
@@ -497,7 +491,7 @@ def publish_leaderboard(
         F.col("org").alias("Organization"),
         F.col("license").alias("License"),
     )
-    board.write.csv(f"{new_version(spark, out_dir)}/overall.csv", **CSV_OPTIONS)
+    board.write.csv(f"{run_dir}/overall.csv", **CSV_OPTIONS)
     return standings.select(
         "model",
         "rank",
@@ -511,13 +505,11 @@ def publish_leaderboard(
     )
 
 
-def section_boards(
+def publish_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
 ) -> DataFrame:
-    """Publish the non-live, live, multi-turn and agentic boards, one CSV each, and return their values.
-
-    A board's `summary` repeats its own accuracy, but only for models that ran all of its categories.
-    """
+    """Rank the models by overall accuracy, with cost and latency, and publish the board as `overall.csv`."""
+    ensure_checkpoint_dir(spark)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
     if result_dir is None:
@@ -526,18 +518,25 @@ def section_boards(
         writes = stored_writes(spark, result_dir)
 
     entries = list_entries(cases)
+    verdicts = (
+        judge_results(writes, entries, registry).select(*SCORE_KEY, "config", "valid", *_usage_columns()).checkpoint()
+    )
+    tree = _roll_up(_accuracies(verdicts, *SCORE_KEY), entries)
+    return _write_overall_board(tree, verdicts, _format_sensitivity(verdicts), registry, new_version(spark, out_dir))
+
+
+def _write_section_boards(tree: DataFrame, registry: DataFrame, run_dir: str) -> DataFrame:
+    """Rank the models of a score tree in each section, write one CSV per section, and return all their values."""
     nodes = F.map_from_entries(F.collect_list(F.struct("node", "display")).over(Window.partitionBy("model")))
     summary = F.create_map(F.lit("summary"), F.when(F.col("complete"), F.col("accuracy")))
     rows = (
-        _roll_up(judge_results(writes, entries, registry), entries)
-        .withColumn("shown", F.map_concat(nodes, summary))
+        tree.withColumn("shown", F.map_concat(nodes, summary))
         .where(F.col("node").isin(*SECTION_BOARDS))
         .join(registry, "model")
         .select(F.col("node").alias("board"), "model", "display_name", "accuracy", "shown")
     )
     standings = with_ranks(rows, ["board"], "int", rank=[F.round("accuracy", 9).desc(), "model"])
 
-    run_dir = new_version(spark, out_dir)
     for board, headings in SECTION_BOARDS.items():
         standings.where(F.col("board") == board).orderBy("rank").select(
             F.col("rank").alias("Rank"),
@@ -551,6 +550,42 @@ def section_boards(
     )
 
 
+def section_boards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
+) -> DataFrame:
+    """Publish the non-live, live, multi-turn and agentic boards, one CSV each, and return their values.
+
+    A board's `summary` repeats its own accuracy, but only for models that ran all of its categories.
+    """
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
+
+    entries = list_entries(cases)
+    tree = _roll_up(_accuracies(judge_results(writes, entries, registry), *SCORE_KEY), entries)
+    return _write_section_boards(tree, registry, new_version(spark, out_dir))
+
+
+def _write_format_board(scored_models: DataFrame, sensitivity: DataFrame, run_dir: str) -> DataFrame:
+    """Rank the models by how much formats matter to them, write `format_sensitivity.csv`, and return the ranking."""
+    standings = with_ranks(
+        scored_models.join(sensitivity, "model", "left"), dtype="int", rank=[F.round("max_delta", 9).desc(), "model"]
+    )
+
+    by_config = F.map_from_arrays("configs.config", "configs.accuracy")
+    board = standings.orderBy("rank").select(
+        F.col("rank").alias("Rank"),
+        F.col("display_name").alias("Model"),
+        *(_cell(F.col(name), heading) for name, heading in FORMAT_HEADINGS.items()),
+        *(_cell(by_config[config], config, percent=True) for config in FORMAT_CONFIGS),
+    )
+    board.write.csv(f"{run_dir}/format_sensitivity.csv", **CSV_OPTIONS)
+    return standings
+
+
 def format_sensitivity_board(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
 ) -> DataFrame:
@@ -575,19 +610,44 @@ def format_sensitivity_board(
         .distinct()
         .join(registry.select("model", "display_name"), "model")
     )
-    standings = with_ranks(
-        scored_models.join(sensitivity, "model", "left"), dtype="int", rank=[F.round("max_delta", 9).desc(), "model"]
-    )
+    standings = _write_format_board(scored_models, sensitivity, new_version(spark, out_dir))
+    return standings.select("model", F.inline("configs"), "variance", "std", "max_delta", "rank")
 
-    by_config = F.map_from_arrays("configs.config", "configs.accuracy")
-    board = standings.orderBy("rank").select(
-        F.col("rank").alias("Rank"),
-        F.col("display_name").alias("Model"),
-        *(_cell(F.col(name), heading) for name, heading in FORMAT_HEADINGS.items()),
-        *(_cell(by_config[config], config, percent=True) for config in FORMAT_CONFIGS),
+
+def publish_stored_boards(spark: SparkSession, data_dir: str, score_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish all six boards from the score store in `score_dir`, without reading or judging any reply.
+
+    A category without a stored score counts as not run. Cost and latency are those of the results behind the
+    stored scores. Returns the `value` of every board, model and item, with the model's `rank` on that board.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = finished_versions(spark, score_dir, "scores.jsonl")
+    if not runs:
+        raise FileNotFoundError(f"no evaluation has finished in {score_dir}")
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    scores = spark.read.schema(SCORES_SCHEMA).json(f"{runs[max(runs)]}/scores.jsonl", mode="FAILFAST").checkpoint()
+    measured = sorted({*runs.values()} & {*finished_versions(spark, score_dir, "usage.parquet").values()})
+    usage = spark.read.schema(USAGE_SCHEMA).parquet(*(f"{folder}/usage.parquet" for folder in measured))
+
+    tree = _roll_up(scores, list_entries(cases)).checkpoint()
+    sensitivity = scores.where(F.col("configs").isNotNull()).select("model", "configs", "variance", "std", "max_delta")
+    scored_models = registry.select("model", "display_name").join(scores, "model", "left_semi")
+    current_usage = usage.join(scores, [*SCORE_KEY, "run"], "left_semi")
+
+    run_dir = new_version(spark, out_dir)
+    sections = _write_section_boards(tree, registry, run_dir)
+    formats = _write_format_board(scored_models, sensitivity, run_dir).where(F.col("configs").isNotNull())
+    overall = _write_overall_board(tree, current_usage, sensitivity, registry, run_dir)
+
+    standing = ["model", "rank", "display_name"]
+    spread = F.create_map(F.lit("max_delta"), "max_delta", F.lit("std"), "std")
+    by_format = F.map_concat(spread, F.map_from_arrays("configs.config", "configs.accuracy"))
+    format_items = formats.select(*standing, F.explode(by_format).alias("item", "value"))
+    overall_items = overall.unpivot(standing, [*ALWAYS_SHOWN, "irrelevance", "format_max_delta"], "item", "value")
+    return sections.unionByName(overall_items.withColumn("board", F.lit("overall"))).unionByName(
+        format_items.withColumn("board", F.lit(FORMAT_CATEGORY))
     )
-    board.write.csv(f"{new_version(spark, out_dir)}/format_sensitivity.csv", **CSV_OPTIONS)
-    return standings.select("model", F.inline("configs"), "variance", "std", "max_delta", "rank")
 
 
 def show_board(

@@ -225,3 +225,23 @@ def test_format_board(spark, data, format_scores, trees, out):
     untested = [line["Format Sensitivity Max Delta"] == "N/A" for line in lines]
     assert untested == [False] * len(rank) + [True] * (len(trees) - len(rank))
     assert len(lines[0]) == 4 + 26
+
+
+def test_boards_from_the_score_store_equal_those_from_raw_replies(spark, data, make_data, tmp_path):
+    scores, stored, raw = (str(tmp_path / name) for name in ("scores", "stored", "raw"))
+    leaderboard.evaluate_results(spark, data.path, scores)
+    leaderboard.evaluate_results(spark, data.path, scores, categories=["parallel"])
+    without_replies = make_data(eval_cases=data["eval_cases"], model_registry=data["model_registry"])
+    found = records(leaderboard.publish_stored_boards(spark, without_replies.path, scores, stored))
+
+    names = {row["model"]: row["display_name"] for row in data["model_registry"]}
+    expected = {tuple(row.values()) for row in records(leaderboard.section_boards(spark, data.path, raw))}
+    for row in records(leaderboard.publish_leaderboard(spark, data.path, raw)):
+        items = [*ALWAYS_SHOWN, "overall", "irrelevance", "format_max_delta"]
+        expected |= {("overall", row["model"], item, row["rank"], row["display_name"], row[item]) for item in items}
+    for row in records(leaderboard.format_sensitivity_board(spark, data.path, raw)):
+        for item, name in (("max_delta", "max_delta"), ("std", "std"), (row["config"], "accuracy")):
+            expected.add(("format_sensitivity", row["model"], item, row["rank"], names[row["model"]], row[name]))
+    assert_same(found, expected)
+    boards = [{path.name: read_csv(path) for path in (tmp_path / name).glob("v*/*.csv")} for name in ("stored", "raw")]
+    assert len(boards[0]) == 6 and boards[0] == boards[1]
