@@ -5,14 +5,12 @@ by tokens (BLEU; Papineni et al., 2002), by syntax tree and by data flow. Trees
 parser. A reply meets its references in one row, so nothing finer than a program is ever shuffled.
 """
 
-import hashlib
 import keyword
 import math
-import re
-from collections import Counter
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,7 +150,7 @@ def _anchors(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _match_calls(responses: DataFrame, questions: DataFrame, apis: DataFrame) -> DataFrame:
+def match_calls(responses: DataFrame, questions: DataFrame, apis: DataFrame) -> DataFrame:
     """Per response to a known question: the first matching `api_id`, the `outcome`, and the question's `hub`."""
     section, colon = F.col("section"), F.instr("section", ":")
     start = F.when(colon > 0, colon + 2).otherwise(1)
@@ -212,7 +210,7 @@ def match_api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     apis = spark.read.schema(API_DOCS).parquet(f"{data_dir}/api_docs.parquet")
     questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
-    return _match_calls(responses, questions, apis).drop("hub")
+    return match_calls(responses, questions, apis).drop("hub")
 
 
 def score_api_benchmark(
@@ -240,7 +238,7 @@ def score_api_benchmark(
     )
     responses = logged.where(F.col("broken_line").isNull())
 
-    matched = _match_calls(responses, questions, apis).checkpoint()
+    matched = match_calls(responses, questions, apis).checkpoint()
     scores = (
         matched.groupBy("model", "hub")
         .agg(
@@ -344,12 +342,12 @@ def _bleu(ratios: list[Column]) -> Column:
     return F.when(F.get("matches", 0) == 0, 0.0).otherwise(brevity_penalty * F.pow(math.prod(ratios), 1 / len(ratios)))
 
 
-def _corpus_scores(pairs: DataFrame) -> DataFrame:
+def _corpus_scores(pairs: DataFrame, *by: str) -> DataFrame:
     """Add up the counts and lengths of each model's pairs, and score the sums."""
     matches, totals = F.col("matches"), F.col("totals")
     ratios = [F.when(matches[n] == 0, EPSILON).otherwise(matches[n]) / totals[n] for n in range(ORDERS)]
     return (
-        pairs.groupBy("model")
+        pairs.groupBy("model", *by)
         .agg(
             F.count("*").alias("pairs"),
             F.array(*(F.sum(matches[n]) for n in range(ORDERS))).alias("matches"),
@@ -408,10 +406,8 @@ def sentence_bleu_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gram_pairs(responses, questions, ORDERS + 1).select("response_id", scores)
 
 
-def keyword_recall_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how much of the references' n-grams each model reproduces; Python's keywords count most."""
-    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
-    questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
+def _keyword_counts() -> dict[str, Column]:
+    """The `matches` and `totals` of a pair when it is the references' n-grams that count, keywords most."""
 
     def mass(grams: Column, n: Column) -> Column:
         def add_token(total: Column, token: Column) -> Column:
@@ -426,27 +422,72 @@ def keyword_recall_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
     def wanted(_: Column, n: Column) -> Column:
         return F.aggregate("refs", F.lit(0.0), lambda total, ref: total + F.greatest(mass(ref[n], n), F.lit(1.0)))
 
-    pairs = _gram_pairs(responses, questions).withColumns(
-        {"matches": F.transform("own", found), "totals": F.transform("own", wanted)}
-    )
+    return {"matches": F.transform("own", found), "totals": F.transform("own", wanted)}
+
+
+def keyword_recall_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much of the references' n-grams each model reproduces; Python's keywords count most."""
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
+
+    pairs = _gram_pairs(responses, questions).withColumns(_keyword_counts())
     recalls = ((F.get("matches", n) / F.get("totals", n)).alias(f"recall_{n + 1}") for n in range(ORDERS))
     return _corpus_scores(pairs).select("model", *recalls, F.col("bleu").alias("score"))
 
 
-def _subtree_digests(tree: str) -> Counter:
-    """The 128-bit digests of a tree's outermost nodes and of all its other nodes that contain a node."""
-    text, opened, nodes = tree.encode(), [], []
-    for bracket in re.finditer(rb"[()]", text):
-        if bracket[0] == b"(":
-            opened.append(bracket.start())
-        elif opened:
-            nodes.append((opened.pop(), bracket.end()))
-    digests, outer_start = Counter(), len(text)
-    for start, end in reversed(nodes):
-        if end <= outer_start or text.find(b"(", start + 1, end) >= 0:
-            digests[hashlib.blake2b(text[start:end], digest_size=16).digest()] += 1
-        outer_start = min(outer_start, start)
-    return digests
+def _with_subtrees(rows: DataFrame) -> DataFrame:
+    """In place of `trees`, give each tree's `subtrees`: hashes of its outermost nodes and of all that hold a node."""
+
+    # Matching brackets takes a sort by depth, for which Column expressions are too slow. Spark does the rest.
+    @F.arrow_udf("array<array<struct<start: int, length: int>>>")
+    def find_nodes(tree_lists: pa.Array) -> pa.Array:
+        trees = tree_lists.flatten().cast(pa.binary())
+        text = np.frombuffer(b"".join(trees.to_pylist()), np.uint8)
+        origins = np.append(0, np.cumsum(pc.binary_length(trees), dtype=np.int64))
+        brackets = np.flatnonzero((text == ord("(")) | (text == ord(")")))
+        opens, tree = text[brackets] == ord("("), np.searchsorted(origins, brackets, side="right") - 1
+        level = np.cumsum(2 * opens - 1) - opens
+
+        # Among a tree's brackets of one level, a node is an opening one and the next one.
+        ordered = np.lexsort((level, tree))
+        left, right = ordered[:-1], ordered[1:]
+        is_node = opens[left] & (level[left] == level[right]) & (tree[left] == tree[right])
+        by_start = np.argsort(left[is_node])
+        left, right = left[is_node][by_start], right[is_node][by_start]
+        counts = (right > left + 1) | (right == np.maximum.accumulate(right))
+        left, right = left[counts], right[counts]
+
+        spans = np.array([brackets[left] - origins[tree[left]], brackets[right] - brackets[left]], np.int32) + 1
+        nodes = pa.StructArray.from_arrays(list(spans), ["start", "length"])
+        per_tree = pa.ListArray.from_arrays(np.searchsorted(tree[left], np.arange(len(trees) + 1)), nodes)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(tree_lists.value_lengths())), per_tree)
+
+    def hashed(tree: Column, nodes: Column) -> Column:
+        return F.transform(nodes, lambda node: F.xxhash64(F.substr(tree, node["start"], node["length"])))
+
+    subtrees = F.zip_with(F.col("trees").cast("array<binary>"), find_nodes("trees"), hashed)
+    return rows.withColumn("subtrees", subtrees).drop("trees")
+
+
+def _subtree_counts(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per program with a tree: how many of the references' subtrees it has (`matched` of `total`), and its errors."""
+    programs = responses.where(F.col("tree").isNotNull()).select("response_id", "model", "question_id", "tree")
+    trees = F.coalesce(F.array_compact("refs.tree"), F.array())
+    programs, asked = _split_hot_questions(programs, questions.select("question_id", trees.alias("trees")))
+    references = _with_subtrees(asked).select(*LANE_KEY, F.flatten("subtrees").alias("wanted"))
+    matched = F.array_size(F.filter("wanted", lambda subtree: F.array_contains("shared", subtree)))
+    return (
+        _with_subtrees(programs.withColumn("trees", F.array("tree")))
+        .join(references, LANE_KEY)
+        .withColumn("shared", F.explode(F.transform("subtrees", lambda own: F.array_intersect(own, "wanted"))))
+        .select(
+            "response_id",
+            "model",
+            matched.alias("matched"),
+            F.array_size("wanted").alias("total"),
+            (-F.regexp_count("tree", F.lit("ERROR"))).alias("error_score"),
+        )
+    )
 
 
 def syntax_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -457,28 +498,9 @@ def syntax_match(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
     questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
 
-    # Matching brackets takes a stack, which Column expressions lack.
-    @F.arrow_udf("struct<matched: int, total: int>")
-    def count_subtrees(trees: pa.Array, references: pa.Array) -> pa.Array:
-        digests, counts = lru_cache(maxsize=64)(_subtree_digests), []
-        for tree, reference_trees in zip(trees.to_pylist(), references.to_pylist()):
-            own, wanted = digests(tree), [digests(reference) for reference in reference_trees or ()]
-            matched = sum(subtrees[digest] for subtrees in wanted for digest in subtrees.keys() & own.keys())
-            counts.append((matched, sum(subtrees.total() for subtrees in wanted)))
-        return pa.array(counts, pa.struct({"matched": pa.int32(), "total": pa.int32()}))
-
-    programs = responses.where(F.col("tree").isNotNull()).select("response_id", "model", "question_id", "tree")
-    trees = questions.select("question_id", F.array_compact("refs.tree").alias("references"))
-    programs, references = _split_hot_questions(programs, trees)
     score = F.coalesce(F.try_divide("matched", "total"), F.lit(0.0))
-    scored = (
-        programs.join(references, LANE_KEY)
-        .withColumn("counts", count_subtrees("tree", "references"))
-        .select("response_id", "model", "counts.matched", "counts.total", "tree")
-        .withColumns({"score": score, "error_score": -F.regexp_count("tree", F.lit("ERROR"))})
-        .drop("tree")
-        .checkpoint()
-    )
+    counts = _subtree_counts(responses, questions).checkpoint()
+    scored = counts.select("response_id", "model", "matched", "total", score.alias("score"), "error_score")
     per_model = scored.groupBy("model").agg(F.sum("matched").alias("matched"), F.sum("total").alias("total"))
     per_model.withColumn("score", score).write.json(f"{new_version(spark, out_dir)}/corpus_scores.jsonl")
     return scored
@@ -505,27 +527,30 @@ def _edge_sets(flows: Column) -> Column:
     return _as_sets(F.transform(F.transform(flows, with_names), numbered))
 
 
-def dataflow_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count how many of the references' data-flow edges each program has too, whatever its variables are called.
-
-    Writes each model's score over all of its programs as `corpus_scores`.
-    """
-    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
-    questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
-
+def _edge_counts(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per program with a data flow: how many of the references' edges it has (`matched` of `total`)."""
     programs = responses.where(F.col("flow").isNotNull()).select("response_id", "model", "question_id", "flow")
     flows = F.coalesce(F.array_compact("refs.flow"), F.array())
     programs, asked = _split_hot_questions(programs, questions.select("question_id", flows.alias("flows")))
     references = asked.withColumn("refs", _edge_sets(F.col("flows")))
     matched = F.aggregate("refs", F.lit(0), lambda total, edges: total + F.array_size(F.array_intersect(edges, "own")))
-    score = F.coalesce(F.try_divide("matched", "total"), F.lit(0.0))
-    scored = (
+    return (
         programs.join(references, LANE_KEY)
         .withColumn("own", F.explode(_edge_sets(F.array("flow"))))
         .select("response_id", "model", matched.alias("matched"), F.array_size(F.flatten("refs")).alias("total"))
-        .withColumn("score", score)
-        .checkpoint()
     )
+
+
+def dataflow_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count how many of the references' data-flow edges each program has too, whatever its variables are called.
+
+    Writes each model's score over all of its programs as `corpus_scores`.
+    """
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
+
+    score = F.coalesce(F.try_divide("matched", "total"), F.lit(0.0))
+    scored = _edge_counts(responses, questions).checkpoint().withColumn("score", score)
     per_model = scored.groupBy("model").agg(F.sum("matched").alias("matched"), F.sum("total").alias("total"))
     per_model.withColumn("score", score).write.json(f"{new_version(spark, out_dir)}/corpus_scores.jsonl")
     return scored
@@ -544,11 +569,19 @@ def code_similarity(
     The metrics are those of `corpus_bleu`, `keyword_recall_bleu`, `syntax_match` and `dataflow_match`, each
     over all of the model's programs. One that cannot be computed for a model counts as 0.
     """
-    bleu = corpus_bleu(spark, data_dir).select("model", "bleu")
-    keywords = keyword_recall_bleu(spark, data_dir).select("model", F.col("score").alias("keyword_recall"))
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
+
+    # Both token metrics are counted on the same n-grams, in one pass.
+    plain_counts = (F.col(name).cast("array<double>") for name in ("matches", "totals"))
+    counts = F.stack(F.lit(2), F.lit("bleu"), *plain_counts, F.lit("keyword_recall"), *_keyword_counts().values())
+    pairs = _gram_pairs(responses, questions).select(
+        "model", "candidate_length", "reference_length", counts.alias("metric", "matches", "totals")
+    )
+    by_tokens = _corpus_scores(pairs, "metric").groupBy("model").pivot("metric", ["bleu", "keyword_recall"]).max("bleu")
     matched_share = F.try_divide(F.sum("matched"), F.sum("total"))
-    syntax = syntax_match(spark, data_dir).groupBy("model").agg(matched_share.alias("syntax"))
-    dataflow = dataflow_match(spark, data_dir).groupBy("model").agg(matched_share.alias("dataflow"))
+    syntax = _subtree_counts(responses, questions).groupBy("model").agg(matched_share.alias("syntax"))
+    dataflow = _edge_counts(responses, questions).groupBy("model").agg(matched_share.alias("dataflow"))
 
     score = (
         bleu_weight * F.col("bleu")
@@ -557,8 +590,7 @@ def code_similarity(
         + dataflow_weight * F.col("dataflow")
     )
     return (
-        bleu.join(keywords, "model")
-        .join(syntax, "model", "full")
+        by_tokens.join(syntax, "model", "full")
         .join(dataflow, "model", "full")
         .fillna(0.0)
         .withColumn("score", score)

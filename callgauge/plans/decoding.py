@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType
 
 from callgauge.functions.call_syntax import loads, parse_calls
 from callgauge.functions.json_values import DICT, LIST, parse_strictly, string_at
+from callgauge.operators.ranking import groups_fit_a_task
 from callgauge.plans.testset import AGENTIC, CONVERSATIONAL, category_in_id, list_entries
 from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS
 
@@ -70,16 +71,15 @@ def match_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
     if len(wanted) <= _MOST_FILTER_VALUES:
         writes = writes.where(spelled.isin(wanted))
 
-    # Spark keeps only the newest write per key in each task before it shuffles, so a hot key does no harm.
     # Writes from the result store bring a category of their own, but the entry's is the one that counts.
-    newest_first = Window.partitionBy("model", "entry_id").orderBy(F.desc("written_at"), F.desc("write_id"))
-    current = (
-        writes.drop("category")
-        .join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .drop("age")
-    )
+    writes = writes.drop("category").join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
+    age = F.row_number().over(Window.partitionBy("entry_id", "model").orderBy(F.desc("written_at"), F.desc("write_id")))
+
+    # One shuffle by entry serves both the choice of the newest write and the join below. If an entry has too many
+    # writes for a task, Spark first keeps the newest per model within each task, at the price of a second shuffle.
+    if groups_fit_a_task(writes, ["entry_id"]):
+        writes = writes.repartition("entry_id")
+    current = writes.withColumn("age", age).where(F.col("age") == 1).drop("age")
     asked_syntax = F.coalesce(F.regexp_extract("config", r"ret_fmt=(\w+)", 1), F.lit("python"))
     # An entry now has at most one row per registered model, so no key of this join is hot. The entries are
     # never broadcast: with their answer keys they are far larger than their files suggest.

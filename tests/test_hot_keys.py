@@ -53,16 +53,19 @@ def test_questions_of_one_memory_scenario(skewed):
     assert largest_share(testset.with_dependencies(entries)) < 0.1
 
 
-def test_writes_of_one_result_are_trimmed_before_the_shuffle(spark, skewed, make_data):
+def test_writes_are_shuffled_once_unless_an_entry_is_hot(spark, skewed, make_data, limit_task_rows):
     data = make_data(eval_cases=[case("multiple", 0)], model_registry=[model("m")])
     entries = testset.list_entries(spark.read.schema(EVAL_CASES).parquet(f"{data.path}/eval_cases.parquet"))
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data.path}/model_registry.parquet")
     writes = skewed.select(
         F.col("id").alias("write_id"),
         F.timestamp_seconds("id").alias("written_at"),
-        F.lit("m").alias("model"),
+        F.when(F.col("key") == 1, "other").otherwise("m").alias("model"),
         F.format_string("multiple_%d", "key").alias("entry_id"),
     )
-    matched = decoding.match_results(writes, entries, F.broadcast(registry))
-    assert [row.write_id for row in matched.collect()] == [ROWS - 3]
-    assert "row_number(), 1, Partial" in matched._jdf.queryExecution().executedPlan().toString()
+    for task_rows, is_hot in ((ROWS, False), (ROWS // 10, True)):
+        limit_task_rows(task_rows)
+        matched = decoding.match_results(writes, entries, F.broadcast(registry))
+        plan = matched._jdf.queryExecution().executedPlan().toString()
+        assert [row.write_id for row in matched.collect()] == [ROWS - 3]
+        assert ("row_number(), 1, Partial" in plan, plan.count("Exchange hashpartitioning")) == (is_hot, 2 + is_hot)
