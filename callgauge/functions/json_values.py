@@ -5,12 +5,15 @@ back. The kinds here are string, integer, float, boolean, null, list and dict; a
 or an exponent is a float. Nothing in this module fails on broken input.
 """
 
+import json
 import secrets
 from itertools import chain
+from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The session setting that lets the last value of a repeated key win, as in other JSON parsers.
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # The types as which `try_variant_get` gives a JSON array or object, and null for any other value.
@@ -41,10 +44,8 @@ def parse_strictly(text: Column | str, as_type: str = "variant") -> Column:
     """The value of a well-formed JSON text, else null. With `LIST` or `DICT`, other values give null too.
 
     Spark's parser ignores whatever follows the first value; parsing the text as the first of two list items
-    rejects such leftovers. Spark would also call an object broken that repeats a key, so this switches the
-    session to letting the last value win, as other JSON parsers do.
+    rejects such leftovers. An object may repeat a key only where the job has switched on `ALLOW_DUPLICATE_KEYS`.
     """
-    SparkSession.active().conf.set(ALLOW_DUPLICATE_KEYS, True)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":1}}]')))
     whole = F.filter(F.array(framed), lambda pair: F.try_variant_get(pair, f"$[1].{_END_MARK}", "int").isNotNull())
     return F.try_variant_get(F.get(whole, 0), "$[0]", as_type)
@@ -78,3 +79,10 @@ def equality_key(value: Column) -> Column:
 
     tokens = F.regexp_extract_all(F.to_json(value), F.lit(rf"{STRING_PATTERN}|[-+.\w]+|[\[\]{{}},:]+"), 0)
     return F.array_join(F.transform(tokens, plain_number), "")
+
+
+def compact_json(value: Any) -> str:
+    """For use in tasks: JSON without spaces and with sorted keys that, unlike VARIANT, keeps 2.0 apart from 2."""
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+    # UTF-8 cannot hold a lone surrogate, so it stays an escape.
+    return text.encode("utf-8", "backslashreplace").decode()

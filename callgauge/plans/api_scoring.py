@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, parse_strictly, string_at
 from callgauge.operators.ranking import groups_fit_a_task
 from callgauge.sources.folders import ensure_checkpoint_dir, new_version
 from callgauge.sources.schemas import API_DOCS, API_QUESTIONS, API_RESPONSES
@@ -207,6 +207,7 @@ def match_api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     A reply matches an API of its question's hub if it calls the API's function and contains all texts that
     identify the API. It is correct if the first such API has the question's domain.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     apis = spark.read.schema(API_DOCS).parquet(f"{data_dir}/api_docs.parquet")
     questions = spark.read.schema(API_QUESTIONS).parquet(f"{data_dir}/api_questions.parquet")
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
@@ -227,6 +228,7 @@ def score_api_benchmark(
     The three files are named without their extension, which is the `input_format`: parquet, or json for JSON
     Lines. Writes the `scores`, and as `problems` the responses that are unreadable or answer no known question.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     reader = spark.read.format(input_format).option("mode", "FAILFAST")
     apis = reader.schema(API_DOCS).load(f"{data_dir}/{api_file}.{input_format}")
     questions = reader.schema(API_QUESTIONS).load(f"{data_dir}/{question_file}.{input_format}")

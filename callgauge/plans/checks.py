@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import DICT, LIST, equality_key, kind_of, parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, LIST, equality_key, kind_of, parse_strictly, string_at
 from callgauge.plans.decoding import decode_replies, java_literal_json, js_literal_json, match_results
 from callgauge.plans.testset import AGENTIC, CONVERSATIONAL, list_entries
 from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS
@@ -334,6 +334,7 @@ def _argument_findings(decoded: DataFrame) -> DataFrame:
 
 def check_argument_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each argument's kind against its declared type and the accepted values."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -346,6 +347,7 @@ def check_argument_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_argument_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each argument of the right kind against the accepted values."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -359,6 +361,7 @@ def check_argument_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_single_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the replies that should hold exactly one call, naming the first rule that each breaks."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -372,6 +375,7 @@ def check_single_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_parallel_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the replies that should hold several calls, both in any order and in the given one."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -400,6 +404,7 @@ def _with_relevance_verdict(decoded: DataFrame) -> DataFrame:
 
 def check_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether models call a function when one fits, and hold back when none does."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -439,6 +444,7 @@ def _with_agentic_verdict(decoded: DataFrame) -> DataFrame:
 
 def check_agentic_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge web-search and memory replies by whether the last chat message holds an accepted answer."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -549,6 +555,7 @@ def _with_conversation_verdict(matched: DataFrame) -> DataFrame:
 
 def check_multi_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge multi-turn conversations by turn count, missing calls, tool state and tool outputs."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -562,6 +569,7 @@ def check_multi_turn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turn_missing_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for complete conversations, the expected tool outputs that a model had not obtained by each turn."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -576,6 +584,7 @@ def turn_missing_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turn_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for complete conversations, the public attributes in which a model's tool state is off after a turn."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -590,6 +599,7 @@ def turn_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turn_method_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per turn, how many of the methods expected so far a model called in order, extra calls allowed."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -618,6 +628,7 @@ def turn_method_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turn_unwanted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the complete conversations in which a model called tools in turns where it should have held back."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")

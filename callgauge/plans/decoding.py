@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from callgauge.functions.call_syntax import loads, parse_calls
-from callgauge.functions.json_values import DICT, LIST, parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, LIST, parse_strictly, string_at
 from callgauge.operators.ranking import groups_fit_a_task
 from callgauge.plans.testset import AGENTIC, CONVERSATIONAL, category_in_id, list_entries
 from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS
@@ -195,6 +195,7 @@ def decode_replies(matched: DataFrame) -> DataFrame:
 
 def decode_native_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the single-turn replies of native function-calling models into typed calls."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -206,6 +207,7 @@ def decode_native_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_python_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the Python-style call text of prompt-mode models into typed calls, without executing it."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -218,6 +220,7 @@ def decode_python_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_json_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the replies to those entries of the format test that ask for calls as JSON."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -230,6 +233,7 @@ def decode_json_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_xml_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the replies to those entries of the format test that ask for verbose or concise XML."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -254,6 +258,7 @@ def _call_source(name: str, arguments: dict) -> str:
 
 def render_call_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every decoded call as Python source, whatever syntax the model used."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -280,6 +285,7 @@ def split_delimited_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first two pieces echo the request and the offered functions, and are dropped.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
 
     # Only a result that holds the marker, or an escape that might hide it, is parsed and shuffled.
@@ -409,6 +415,7 @@ def _typed_literals(decoded: DataFrame, literal_json: Callable[[Column, Column,
 
 def type_java_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the Java source literals in call arguments as the types that their parameters declare."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -419,6 +426,7 @@ def type_java_literals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_js_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JavaScript source literals in call arguments as the types that their parameters declare."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, parse_strictly, string_at
 from callgauge.operators.ranking import with_ranks, with_running_total
 from callgauge.sources.folders import finished_versions, new_version, scratch_folder
 from callgauge.sources.imports import import_documents
@@ -109,6 +109,7 @@ def chunk_documents(
 
     With `loose_files`, the documents are the files in `data_dir` and its subfolders rather than a table.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     run_dir = new_version(spark, out_dir)
     if loose_files:
         docs = import_documents(spark, data_dir, run_dir)
@@ -134,6 +135,7 @@ def semantic_chunks(spark: SparkSession, data_dir: str, chunk_size: int = CHUNK_
     A document gets as many chunks as cutting it by `chunk_size` would give. The shift is the cosine distance
     of the two sentences' logged vectors, and 0 where that is undefined.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
     sentences = F.col("all_sentences")
 
@@ -201,12 +203,14 @@ def _answer_request() -> Column:
 
 def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a teacher model's raw replies into one question per row."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
     return _fixed_chunks(docs).select("doc_id", "chunk_no", F.inline(_question_lines())).drop("outcome")
 
 
 def teacher_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what a teacher model is still to be asked: questions for chunks (`line_no` null), and answers."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
     request = F.when(F.col("reply.questions").isNull(), _question_request()).when(
@@ -225,6 +229,7 @@ def collect_answers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes the `answers` and a `summary` with the share of errors.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
     error, answer = F.col("outcome.error"), F.col("outcome.model_answer")
@@ -321,6 +326,7 @@ def sample_distractors(
     spark: SparkSession, data_dir: str, distractors: int = 3, own_chunk_probability: float = 0.8, seed: int = 42
 ) -> DataFrame:
     """Draw a shuffled context for every question: one row per slot, and none if there are too few chunks."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
     chunks = _numbered(_fixed_chunks(docs)).checkpoint()
@@ -414,6 +420,7 @@ def build_finetune_set(
     does only what is missing. The whole set is published in `work_dir/published`, in a `set_format` of
     `convert_set` and as a `file_type` of jsonl or parquet.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     work_dir, file_format = work_dir or scratch_folder(spark), FILE_FORMATS[file_type]
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
@@ -428,6 +435,7 @@ def stop_at_row_limit(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     Rows that an earlier run saved in `work_dir` count towards the limit and keep their ids.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     work_dir = work_dir or scratch_folder(spark)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
@@ -531,6 +539,7 @@ def export_completion(
 
     Returns the pairs with the key of their question, which the exported files leave out.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
     run_dir = new_version(spark, out_dir)
     _undistracted_set(docs).write.parquet(f"{run_dir}/set.parquet")
@@ -549,6 +558,7 @@ def export_chat(
     system_message: str = SYSTEM_MESSAGE,
 ) -> DataFrame:
     """Export the set without distractors as `chat` conversations. An empty `system_message` is left out."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
     chats = _in_format(_undistracted_set(docs), "chat", QUESTION_KEY, system_message=system_message)
@@ -559,6 +569,7 @@ def export_chat(
 
 def export_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_type: str = "jsonl") -> DataFrame:
     """Export the set without distractors as `eval` rows: question, bare context, and both final answers."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     docs = spark.read.schema(SOURCE_DOCS).parquet(f"{data_dir}/source_docs.parquet")
 
     rows = _in_format(_undistracted_set(docs), "eval", QUESTION_KEY)

@@ -1,4 +1,4 @@
-"""Jobs around an inference run: storing its replies, and finding what is still to be run.
+"""Jobs around an inference run: storing its replies, finding what is still to be run, and asking for it.
 
 Replies arrive as a log of writes. The *current result* of a model and entry is its latest write, and among
 those the last to arrive. The result store keeps the writes as JSON Lines:
@@ -12,23 +12,36 @@ take a `result_dir` read that store if it is given, and the data folder's log ot
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, parse_strictly, string_at
 from callgauge.operators.ranking import with_ranks
+from callgauge.plans.function_docs import entry_tools, tool_document, tool_name
+from callgauge.plans.memory import EMPTY_MEMORY, MEMORY_PROMPT, core_memories
 from callgauge.plans.testset import (
     FORMAT_CATEGORY,
+    FORMAT_CONFIGS,
     category_catalog,
     category_in_id,
     for_every_model,
+    format_settings,
     list_entries,
     resolve_categories,
+    turns_to_send,
     with_dependencies,
 )
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
-from callgauge.sources.schemas import EVAL_CASES, JSON_TIMESTAMP, MODEL_REGISTRY, MODEL_RESULTS
+from callgauge.sources.schemas import (
+    EVAL_CASES,
+    JSON_TIMESTAMP,
+    MEMORY_OPS,
+    MODEL_REGISTRY,
+    MODEL_RESULTS,
+    TOOLKIT_DOCS,
+)
 
 RESULT_KEY = ["model", "entry_id"]
 STORE_LAYOUT = ["model_dir", "folder", "category"]
@@ -38,6 +51,29 @@ SELECTION_SCHEMA = "model string, category string, entry_ids array<string>"
 # How the result of a failed inference starts.
 FAILURE_PREFIX = "Error during inference: "
 
+# Outside the format test, prompt-mode models read JSON documents and write untagged Python calls.
+DEFAULT_CONFIG = FORMAT_CONFIGS[5]
+
+# The parts of a prompt-mode model's instructions: its task by style, and the form of its calls by syntax.
+TASKS = {
+    "classic": "Answer the request by calling one or more of the functions below. If none of them fits, or if an "
+    "argument that one needs is not given, say so and call nothing.",
+    "experimental": "You help by operating tools. Work out which of the tools below serve the request, and use just "
+    "those. Where no tool serves it, or something is missing, explain that instead.",
+}
+CALL_FORMS = {
+    "python": "[name(parameter=value, other=value), name(parameter=value)]",
+    "json": '[{"function": "name", "parameters": {"parameter": value}}]',
+    "verbose_xml": '<functions><function name="name"><params><param name="parameter" value="value" type="string"/>'
+    "</params></function></functions>",
+    "concise_xml": '<functions><function name="name"><param name="parameter" type="string">value</param></function>'
+    "</functions>",
+}
+LAYOUTS = {
+    "plaintext": "%s\n\nWrite your calls in this form, with no other text:\n%s\n\nFunctions:\n%s",
+    "markdown": "## Task\n%s\n\n## Calls\nWrite them in this form, with no other text:\n`%s`\n\n## Functions\n%s",
+}
+
 _FEW_MODELS = 1000
 _IDS_PER_LINE = 10_000
 
@@ -213,6 +249,153 @@ def plan_generation(
     return plan
 
 
+def _shown_document(tool: Column) -> Column:
+    """A compiled tool's hinted document as a prompt shows it in the row's `func_doc_fmt`: python, xml or json."""
+
+    def escaped(text: Column) -> Column:
+        for character, reference in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            text = F.replace(text, F.lit(character), F.lit(reference))
+        return text
+
+    doc = F.try_parse_json(tool["hinted"])
+    parameters = F.coalesce(F.map_entries(F.try_variant_get(doc, "$.parameters.properties", DICT)), F.array())
+    required = F.concat_ws(", ", F.try_variant_get(doc, "$.parameters.required", "array<string>"))
+
+    def described(parameter: Column) -> list[Column]:
+        schema = F.map_filter(F.try_variant_get(parameter["value"], "$", DICT), lambda key, _: key != "description")
+        description = F.coalesce(string_at(parameter["value"], "$.description"), F.lit(""))
+        return [parameter["key"], F.coalesce(F.to_json(schema), F.to_json(parameter["value"])), description]
+
+    def as_line(parameter: Column) -> Column:
+        return F.format_string("        %s %s: %s\n", *described(parameter))
+
+    def as_element(parameter: Column) -> Column:
+        layout = "<param><name>%s</name><schema>%s</schema><description>%s</description></param>"
+        return F.format_string(layout, *map(escaped, described(parameter)))
+
+    in_python = F.format_string(
+        'def %s(%s):\n    """%s\n\n    Args:\n%s    Required: %s\n    """',
+        tool["name"],
+        F.array_join(parameters["key"], ", "),
+        tool["description"],
+        F.array_join(F.transform(parameters, as_line), ""),
+        required,
+    )
+    in_xml = F.format_string(
+        "<function><name>%s</name><description>%s</description>%s<required>%s</required></function>",
+        escaped(tool["name"]),
+        escaped(tool["description"]),
+        F.array_join(F.transform(parameters, as_element), ""),
+        escaped(required),
+    )
+    shown_as = F.col("func_doc_fmt")
+    return F.when(shown_as == "python", in_python).when(shown_as == "xml", in_xml).otherwise(tool["hinted"])
+
+
+def _call_instructions() -> Column:
+    """What a prompt-mode model is told about its task, its calls and its `tools`, by the row's format settings."""
+    task, form, layout = (
+        F.create_map(*map(F.lit, chain(*choices.items())))[F.col(setting)]
+        for setting, choices in (("style", TASKS), ("ret_fmt", CALL_FORMS), ("prompt_fmt", LAYOUTS))
+    )
+    form = F.when(F.col("tool_call_tag"), F.format_string("<TOOLCALL>%s</TOOLCALL>", form)).otherwise(form)
+    return F.printf(layout, task, form, F.array_join(F.transform("tools", _shown_document), "\n"))
+
+
+def build_inference_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    result_dir: str | None = None,
+    models: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write the opening `requests` for all pending entries, per model and in working order. No model is called.
+
+    The options choose the entries as in `plan_generation`. Native models get the offered functions as `tools`.
+    Prompt-mode models get them in a system message, with the form that their calls must take. For a memory entry,
+    that message also shows the model's core memory. Entries whose prerequisites are still pending are listed as
+    `waiting`. Returns an outline of each request.
+    """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    toolkit = spark.read.schema(TOOLKIT_DOCS).parquet(f"{data_dir}/toolkit_docs.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    ops = spark.read.schema(MEMORY_OPS).parquet(f"{data_dir}/memory_ops.parquet")
+
+    run_dir = new_version(spark, out_dir)
+    plan = plan_generation(spark, data_dir, f"{run_dir}/plan", result_dir, models, categories)
+    must_wait = F.array_size("depends_on") > 0
+    plan.where(must_wait).select(*RESULT_KEY, "depends_on").write.json(f"{run_dir}/waiting.jsonl")
+
+    # All that does not depend on the model is worked out once per entry. A format entry has its case's tools.
+    is_format = F.col("config").isNotNull()
+    tools = entry_tools(cases, toolkit).select("case_id", F.col("category").alias("equipped_as"), "tools")
+    offered = F.filter("tools", lambda tool: tool["held_until"].isNull() & tool["name"].isNotNull())
+    first_turn = F.get(F.when(is_format, F.col("question")).otherwise(turns_to_send()), 0)
+    uses_memory = F.col("dataset").isin("memory", "memory_prereq") & ~is_format
+    entries = (
+        list_entries(cases)
+        .withColumn("equipped_as", F.when(is_format, F.col("dataset")).otherwise(F.col("category")))
+        .join(tools, ["case_id", "equipped_as"], "left")
+        .select(
+            "entry_id",
+            "scenario",
+            F.when(uses_memory, F.regexp_replace("category", "^memory_|_prereq$", "")).alias("backend"),
+            F.coalesce("config", F.lit(DEFAULT_CONFIG)).alias("config"),
+            F.coalesce(F.array_compact(first_turn), F.array()).alias("turn"),
+            F.coalesce(offered, F.array()).alias("tools"),
+        )
+        .select("*", *format_settings(F.col("config")))
+        .withColumn("call_instructions", _call_instructions())
+        .checkpoint()
+    )
+
+    is_native, turn = F.col("is_fc_model"), F.col("turn")
+    memory = F.format_string(MEMORY_PROMPT, F.coalesce("core_memory", F.lit(EMPTY_MEMORY)))
+    instructions = [F.when(~is_native, F.col("call_instructions")), F.when(F.col("backend").isNotNull(), memory)]
+    has_system = F.get(turn, 0)["role"].eqNullSafe("system")
+    content = F.concat_ws("\n\n", *instructions, F.when(has_system, F.nvl(turn[0]["content"], F.lit(""))))
+    instructed = F.concat(
+        F.array(F.struct(F.lit("system").alias("role"), content.alias("content"))),
+        F.slice(turn, has_system.cast("int") + 1, F.array_size(turn)),
+    )
+    # The memories are attached while the rows are narrow, and only to memory entries.
+    ready = plan.where(~must_wait).select(*RESULT_KEY, "work_no")
+    remembered = (
+        ready.join(entries.select("entry_id", "scenario", "backend"), "entry_id")
+        .join(core_memories(ops), ["model", "scenario", "backend"])
+        .select(*RESULT_KEY, "core_memory")
+    )
+    requests = (
+        ready.join(remembered, RESULT_KEY, "left")
+        .join(registry, "model")
+        .join(entries.hint("merge"), "entry_id")
+        .withColumn("underscore_to_dot", is_native & F.col("underscore_to_dot"))
+        .select(
+            *RESULT_KEY,
+            "work_no",
+            F.when(~is_native, F.col("config")).alias("config"),
+            F.when(F.coalesce(*instructions).isNull(), turn).otherwise(instructed).alias("messages"),
+            F.when(is_native, F.transform("tools", tool_document)).alias("tools"),
+            F.transform("tools", tool_name).alias("offered"),
+        )
+        .checkpoint()
+    )
+    requests.drop("offered").orderBy("model", "work_no").write.partitionBy("model").json(f"{run_dir}/requests.jsonl")
+
+    opening = F.get("messages", 0)
+    return requests.select(
+        *RESULT_KEY,
+        "work_no",
+        "config",
+        F.col("messages.role").alias("roles"),
+        F.filter("messages", lambda message: message["role"] == "user")["content"].alias("user_contents"),
+        "offered",
+        F.when(opening["role"] == "system", opening["content"]).alias("system_prompt"),
+    )
+
+
 def audit_result_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
 ) -> DataFrame:
@@ -274,6 +457,7 @@ def rerun_failed_inference(
 
     Writes them as a `selection` per model, which `plan_generation` takes (with `overwrite`) for a rerun.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     ensure_checkpoint_dir(spark)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     if result_dir is None:

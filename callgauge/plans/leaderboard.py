@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import LIST, NUMBER_PATTERN, parse_strictly
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, LIST, NUMBER_PATTERN, parse_strictly
 from callgauge.operators.ranking import exact_quantiles, with_ranks
 from callgauge.plans.checks import judge_results
 from callgauge.plans.decoding import match_results
@@ -190,6 +190,7 @@ def evaluate_results(
     `written_before`, an ISO time that defaults to UTC, scores the replies as they stood at that moment. With
     `score_folders`, each score goes into a subfolder that is named after its model and category.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     ensure_checkpoint_dir(spark)
     score_dir = score_dir or scratch_folder(spark)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
@@ -296,6 +297,7 @@ def show_failures(spark: SparkSession, score_dir: str) -> DataFrame:
 
 def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show why each model fails: per category and error type, the failures, their share, and a first example."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -364,6 +366,7 @@ def model_cost_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A model with both prices pays by the token; any other pays for the time of a GPU node.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     ensure_checkpoint_dir(spark)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
@@ -375,6 +378,7 @@ def model_cost_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate median and 95th-percentile latency per model and category, from sketches instead of a sort."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -452,6 +456,7 @@ def _roll_up(scores: DataFrame, entries: DataFrame) -> DataFrame:
 
 def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll category accuracies up to the overall score; what was not run counts as 0 but shows as missing."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -509,6 +514,7 @@ def publish_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, result_dir: str | None = None
 ) -> DataFrame:
     """Rank the models by overall accuracy, with cost and latency, and publish the board as `overall.csv`."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     ensure_checkpoint_dir(spark)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
@@ -557,6 +563,7 @@ def section_boards(
 
     A board's `summary` repeats its own accuracy, but only for models that ran all of its categories.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
     if result_dir is None:
@@ -593,6 +600,7 @@ def format_sensitivity_board(
 
     The least steady model comes first, and scored models without format results come last.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
     if result_dir is None:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import DICT, parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, parse_strictly, string_at
 from callgauge.operators.neighbours import (
     CELLS_SCHEMA,
     MEMBERS_SCHEMA,
@@ -66,6 +66,7 @@ def ingest_api_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes the admitted records as the catalog table `api_docs`, and the others to `quarantine` with their
     reasons and raw text.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     ensure_checkpoint_dir(spark)
     apis = spark.read.schema(API_DOCS).parquet(f"{data_dir}/api_docs.parquet")
 
@@ -345,6 +346,7 @@ def build_retrieval_prompts(
     `retriever` is bm25, cosine or approximate. With a `count` of 0, the prompts hold no records and no index
     is needed.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     retrievers = {"bm25": bm25_top_apis, "cosine": cosine_top_apis, "approximate": approx_top_apis}
     if retriever not in retrievers:
         raise ValueError(f"unknown retriever {retriever!r}; choose from {', '.join(retrievers)}")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callgauge.functions.json_values import DICT, LIST, parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, LIST, parse_strictly, string_at
 from callgauge.operators.ranking import exact_quantiles, with_ranks, with_running_total
 from callgauge.plans.function_docs import JSON_SCHEMA_TYPES
 from callgauge.sources.folders import ensure_checkpoint_dir, new_version
@@ -440,6 +440,7 @@ def _lexicon_features() -> dict[str, Column]:
 
 def tasks_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive one labelled task with structural features from every test case that has function documents."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     features = _structure_features()
     return _take_apart(cases).withColumns(features).select("case_id", *features)
@@ -447,6 +448,7 @@ def tasks_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive topic, action, risk, intent, specificity and rigidity features of test cases from word lists."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     features = _lexicon_features()
     return _take_apart(cases).withColumns(_aspects()).withColumns(features).select("case_id", *features)
@@ -454,6 +456,7 @@ def task_lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_table_from_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw test cases into a whole `agent_tasks` table, so that the refusal study can run on any test set."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
 
     tasks = (

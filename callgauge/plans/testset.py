@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import DICT, parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, parse_strictly, string_at
 from callgauge.sources.folders import ensure_checkpoint_dir, new_version
 from callgauge.sources.schemas import EVAL_CASES, TOOLKIT_DOCS
 
@@ -133,6 +133,15 @@ def _tool_classes() -> Column:
     return F.when(uses_memory, F.array(memory_class)).otherwise(F.col("involved_classes"))
 
 
+def turns_to_send() -> Column:
+    """A case's turns. Those of web-search and memory cases start with a message that fixes the form of the answer."""
+    question = F.col("question")
+    system_message = F.struct(F.lit("system").alias("role"), F.lit(ANSWER_FORMAT_MESSAGE).alias("content"))
+    first_turn = F.concat(F.array(system_message), F.coalesce(F.get(question, 0), F.array()))
+    instructed = F.concat(F.array(first_turn), F.slice(question, 2, F.array_size(question)))
+    return F.when(F.col("dataset").isin("web_search", "memory"), instructed).otherwise(question)
+
+
 def expand_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, input_format: str = "parquet"
 ) -> DataFrame:
@@ -144,14 +153,11 @@ def expand_entries(
     cases = spark.read.load(f"{data_dir}/eval_cases.{input_format}", input_format, EVAL_CASES, mode="FAILFAST")
 
     dataset, question = F.col("dataset"), F.col("question")
-    system_message = F.struct(F.lit("system").alias("role"), F.lit(ANSWER_FORMAT_MESSAGE).alias("content"))
-    first_turn = F.concat(F.array(system_message), F.coalesce(F.get(question, 0), F.array()))
-    instructed = F.concat(F.array(first_turn), F.slice(question, 2, F.array_size(question)))
     entries = list_entries(cases, formats=False).withColumns(
         {
             "show_snippet": F.when(dataset == "web_search", F.col("category") == "web_search_base"),
             "classes": _tool_classes(),
-            "question": F.when(dataset.isin("web_search", "memory"), instructed).otherwise(question),
+            "question": turns_to_send(),
         }
     )
     outline = ["entry_id", "case_id", "category", "show_snippet", "classes", "depends_on"]
@@ -164,7 +170,7 @@ def expand_entries(
     return spark.read.schema(runnable.schema).json(path).select(*outline, first_roles.alias("first_roles"))
 
 
-def _format_settings(config: Column) -> list[Column]:
+def format_settings(config: Column) -> list[Column]:
     values = {name: F.regexp_extract(config, rf"(?:^|&){name}=(\w+)", 1) for name in FORMAT_SETTINGS}
     values["tool_call_tag"] = values["tool_call_tag"] == "True"
     return [value.alias(name) for name, value in values.items()]
@@ -176,7 +182,7 @@ def format_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         list_entries(cases.where(F.col("format_pos").isNotNull()))
         .where(F.col("config").isNotNull())
-        .select("entry_id", "case_id", "entry_index", "config", *_format_settings(F.col("config")), "accepted")
+        .select("entry_id", "case_id", "entry_index", "config", *format_settings(F.col("config")), "accepted")
     )
 
 
@@ -185,7 +191,7 @@ def parse_format_entry_id(entry_id: Column) -> Column:
     settings = "&".join(f"{name}=(?:{'|'.join(values)})" for name, values in FORMAT_SETTINGS.items())
     pattern = rf"\A{FORMAT_CATEGORY}_(-?\d+):({settings}):([^:]+)\z"
     index, config, case_id = (F.regexp_extract(entry_id, pattern, group) for group in (1, 2, 3))
-    parts = F.struct(index.try_cast("bigint").alias("entry_index"), case_id.alias("case_id"), *_format_settings(config))
+    parts = F.struct(index.try_cast("bigint").alias("entry_index"), case_id.alias("case_id"), *format_settings(config))
     refusal = F.raise_error(F.concat_ws(" ", F.lit("malformed format entry id:"), entry_id))
     return F.when(entry_id.rlike(pattern), parts).otherwise(refusal)
 
@@ -246,16 +252,8 @@ def resolve_categories(catalog: DataFrame, names: Sequence[str]) -> list[str]:
     return sorted(found)
 
 
-def attach_toolkit_functions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give multi-turn, web-search and memory entries the function documents of their tool classes.
-
-    Returns one row per entry and document, with the turn until which the case holds it back, if any. Writes
-    the `entry_functions`: what each entry offers from the start, and what it adds in which turn.
-    """
-    ensure_checkpoint_dir(spark)
-    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
-    toolkit = spark.read.schema(TOOLKIT_DOCS).parquet(f"{data_dir}/toolkit_docs.parquet")
-
+def toolkit_functions(cases: DataFrame, toolkit: DataFrame) -> DataFrame:
+    """Per multi-turn, web-search and memory entry, its `functions` in order: class, name, `doc` and `held_until`."""
     docs = toolkit.withColumn("name", string_at(parse_strictly("doc"), "$.name"))
     classes = (
         list_entries(cases, formats=False)
@@ -265,13 +263,26 @@ def attach_toolkit_functions(spark: SparkSession, data_dir: str, out_dir: str |
     holds = F.filter("missed_function", lambda held: F.array_contains(held["names"], F.col("name")))
     function = F.struct("class_name", "name", "doc", F.array_min(holds["turn"]).alias("held_until"))
     placed = F.when(F.col("doc").isNotNull(), F.struct("class_no", "line_no", function.alias("function")))
-    equipped = (
+    return (
         classes.join(docs, "class_name", "left")
         .groupBy("entry_id")
         .agg(F.sort_array(F.collect_list(placed))["function"].alias("functions"))
-        .checkpoint()
     )
 
+
+def attach_toolkit_functions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give multi-turn, web-search and memory entries the function documents of their tool classes.
+
+    Returns one row per entry and document, with the turn until which the case holds it back, if any. Writes
+    the `entry_functions`: what each entry offers from the start, and what it adds in which turn.
+    """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
+    ensure_checkpoint_dir(spark)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    toolkit = spark.read.schema(TOOLKIT_DOCS).parquet(f"{data_dir}/toolkit_docs.parquet")
+
+    equipped = toolkit_functions(cases, toolkit).checkpoint()
+
     def docs_from(turn: Column) -> Column:
         return F.filter("functions", lambda listed: listed["held_until"].eqNullSafe(turn))["doc"]
 
@@ -336,6 +347,7 @@ def accepted_conversations(spark: SparkSession, data_dir: str, out_dir: str | No
     message per tool class with its public attributes. Returns one row per message, and writes the `messages`
     by dataset. An accepted call should never fail, so the outputs that report an error go to `failed_calls`.
     """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
 
     def exchange(call: Column, call_no: Column) -> Column:

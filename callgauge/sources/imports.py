@@ -3,19 +3,35 @@
 The JSON files that evaluation harnesses and contributors produce hold fields of mixed kinds, say part of
 their meaning by their path, and rely on the order of their lines. Here mixed fields become JSON text, and
 paths and positions become columns. Columns that the files say nothing about are read as null.
+
+Lines that cannot be read keep their place, so that they shift no later line, and go to a `quarantine` file
+beside the tables. Any file of JSON Lines may also be a folder of ordered part files, as Spark writes them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callgauge.functions.json_values import parse_strictly, string_at
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, compact_json, parse_strictly, string_at
 from callgauge.operators.ranking import with_ranks
+from callgauge.plans.api_scoring import match_calls
+from callgauge.plans.checks import check_multi_turn
+from callgauge.sources.folders import new_version
 from callgauge.sources.schemas import API_DOCS, BATTLES, EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS, SOURCE_DOCS, TABLES
 
-# The subfolders of a test set that hold the answer files and the memory prerequisites.
+# The subfolders of a test set that hold the answer files, the memory prerequisites and the toolkit's documents.
 ANSWER_FOLDER = "possible_answer"
 PREREQUISITE_FOLDER = "memory_prereq_conversation"
+TOOLKIT_FOLDER = "multi_turn_func_doc"
+
+# A dataset's file is named like SUITE_v4_DATASET.json.
+DATASET_FILE = r"(?s)\A.*?_v\d+_(.*)\.jsonl?\z"
+
+# What matters about a message in a raw conversation log.
+LOGGED_MESSAGES = "array<struct<role: string, content: string, model_response_decoded: array<string>>>"
 
 # An agent in an exported vote, with its fields in the order of the `battles` table.
 EXPORTED_AGENT = """
@@ -51,88 +67,345 @@ def _with_origin(texts: DataFrame) -> DataFrame:
     )
 
 
-def _member_json(name: str) -> Column:
-    """The JSON text of one member of each record, with its key order and the kinds of its numbers intact."""
-    as_string = F.to_json(string_at(parse_strictly("value"), f"$.{name}").cast("variant"))
-    return F.coalesce(as_string, F.from_json("value", f"`{name}` string")[name])
+def _member_json(name: str, text: Column | str = "value") -> Column:
+    """The JSON text of one member of an object, with its key order and the kinds of its numbers intact."""
+    as_string = F.to_json(string_at(parse_strictly(text), f"$.{name}").cast("variant"))
+    return F.coalesce(as_string, F.from_json(text, f"`{name}` string")[name])
 
 
-def import_cases(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
-    """Make `eval_cases` from one file per dataset, named like SUITE_v4_DATASET.json, and their answer files.
+def _numbered_lines(spark: SparkSession, source_dir: str, file_pattern: str) -> DataFrame:
+    """The lines of the files below a folder whose names match a pattern.
 
-    A case and its answer need not share an id; they belong together by their line number. The file of the
-    dataset format_sensitivity lists the ids of the cases that are picked for the prompt-format test.
+    A line has its `value`, its `file` below the folder, that file's `steps` of folder names and own name, and its
+    `position` from 0, which does not depend on how the file was split. It `is_broken` unless it is a JSON object.
     """
-    files = spark.read.text(source_dir, pathGlobFilter="*.json", recursiveFileLookup=True)
-    id_lists = spark.read.text(source_dir, wholetext=True, pathGlobFilter="*_format_sensitivity.json")
+    texts = spark.read.text(source_dir, lineSep="\n", recursiveFileLookup=True)
+    root = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    root_depth = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).depth()
 
-    folder = F.element_at(F.split("path", "/"), -2)
-    dataset = F.when(folder == PREREQUISITE_FOLDER, "memory_prereq").otherwise(
-        F.regexp_extract("path", r"_v\d+_(\w+)\.json$", 1)
-    )
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    def folder_name(step: Column) -> Column:
+        # Spark names a folder COLUMN=VALUE, escapes the value, and has a placeholder for an empty one.
+        value = F.regexp_replace(step, r"\A\w+=(__HIVE_DEFAULT_PARTITION__\z)?", "")
+        return F.when(value == step, step).otherwise(unescaped(value))
+
+    all_steps = F.split(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?/|/part-\d+[^/]*\z", ""), "/")
+    steps = F.transform(F.transform(F.slice(all_steps, root_depth + 1, F.size(all_steps)), unescaped), folder_name)
     lines = (
-        _with_origin(files)
-        .where(folder.isin(source_dir.rstrip("/").rpartition("/")[2], ANSWER_FOLDER, PREREQUISITE_FOLDER))
-        .withColumns({"dataset": dataset, "is_answer": folder == ANSWER_FOLDER})
-        .where(~F.col("dataset").isin("", "format_sensitivity"))
-    )
-    lines = with_ranks(lines, ["dataset", "is_answer"], line_no=["place"]).withColumn("line_no", F.col("line_no") - 1)
-    accepted = _member_json("ground_truth").alias("accepted")
-    answers = lines.where(F.col("is_answer")).select("dataset", "line_no", accepted)
-    picked_ids = F.array_distinct(F.flatten(F.map_values(F.from_json("value", "map<string, array<string>>"))))
-    picked = id_lists.select(F.posexplode(picked_ids).alias("format_pos", "id"))
+        texts.select(
+            "value",
+            steps.alias("steps"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+            F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        )
+        .where(F.try_element_at("steps", F.lit(-1)).rlike(file_pattern))
+        .withColumns({"file": F.array_join("steps", "/"), "is_broken": parse_strictly("value", DICT).isNull()})
+    )
+    numbered = with_ranks(lines, ["file"], position=["place"])
+    return numbered.withColumn("position", F.col("position") - 1).drop("place").checkpoint()
+
+
+def import_test_set(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
+    """Make `eval_cases` and `toolkit_docs` from a file per dataset, its answer file, and a file per tool class.
+
+    A case and its answer need not share an id; they belong together by their position. A dataset may lack an answer
+    file, and one of another length is reported in `uneven_answers`. The file of the dataset format_sensitivity
+    lists the ids of the cases that are picked for the prompt-format test.
+
+    Returns every case and toolkit line with its `status`. If that is ok, it also has its `name` and, for a case,
+    its `accepted` answers as compact JSON and the names of the functions of its tool classes.
+    """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
+    lines = _numbered_lines(spark, source_dir, r"\.json\z")
+    id_lists = spark.read.text(
+        source_dir, wholetext=True, pathGlobFilter="*_format_sensitivity.json", recursiveFileLookup=True
+    )
 
-    case_schema = """id string, question array<array<struct<role: string, content: string>>>,
-        involved_classes array<string>, missed_function map<string, array<string>>, scenario string"""
-    held_back = F.transform(
-        F.map_entries("missed_function"),
-        lambda held: F.struct(held["key"].try_cast("int").alias("turn"), held["value"].alias("names")),
+    folder, file_name = F.try_element_at("steps", F.lit(-2)), F.element_at("steps", -1)
+    dataset = F.get(F.regexp_extract_all(file_name, F.lit(DATASET_FILE), 1), 0)
+    source = (
+        F.when(folder == TOOLKIT_FOLDER, F.regexp_replace(file_name, r"\.json\z", ""))
+        .when(folder == PREREQUISITE_FOLDER, "memory_prereq")
+        .when((folder.isNull() | (folder == ANSWER_FOLDER)) & (dataset != "format_sensitivity"), dataset)
     )
+    kind = F.when(folder == TOOLKIT_FOLDER, "tool").when(folder == ANSWER_FOLDER, "answer").otherwise("case")
+    lines = lines.withColumns({"kind": kind, "source": source}).where(F.col("source").isNotNull())
+    lines.where(F.col("is_broken")).select("file", "position", "value").write.json(f"{data_dir}/test_set_quarantine.jsonl")
+    lengths = lines.groupBy("source").pivot("kind", ["case", "answer"]).count()
+    uneven = lengths.where(F.col("answer") != F.coalesce("case", F.lit(0)))
+    uneven.write.json(f"{data_dir}/uneven_answers.jsonl")
+
+    tools = lines.where(F.col("kind") == "tool").withColumns(
+        {"status": F.when(F.col("is_broken"), "broken").otherwise("ok"), "name": string_at(parse_strictly("value"), "$.name")}
+    )
+    tools.where(~F.col("is_broken")).select(
+        F.col("source").alias("class_name"), F.col("position").cast("int").alias("line_no"), F.col("value").alias("doc")
+    ).write.parquet(f"{data_dir}/toolkit_docs.parquet")
+
+    answers = lines.where(F.col("kind") == "answer").select(
+        "source", "position", F.col("is_broken").alias("lacks_answer"), _member_json("ground_truth").alias("accepted")
+    )
+    picked_ids = F.array_distinct(F.flatten(F.map_values(F.from_json("value", "map<string, array<string>>"))))
+    picked = id_lists.select(F.posexplode(picked_ids).alias("format_pos", "case_id"))
+    case_schema = """question array<array<struct<role: string, content: string>>>, involved_classes array<string>,
+        missed_function string, scenario string"""
+    # Held-back functions come as an object by turn, or as a list like that of the table.
+    held_back = F.when(
+        F.col("missed_function").startswith("{"),
+        F.transform(
+            F.map_entries(F.from_json("missed_function", "map<string, array<string>>")),
+            lambda held: F.struct(held["key"].try_cast("int").alias("turn"), held["value"].alias("names")),
+        ),
+    ).otherwise(F.from_json("missed_function", "array<struct<turn: int, names: array<string>>>"))
+    status = F.when(F.col("is_broken"), "broken").when(F.col("lacks_answer"), "broken_answer").otherwise("ok")
     cases = (
-        lines.where(~F.col("is_answer"))
+        lines.where(F.col("kind") == "case")
+        .join(answers, ["source", "position"], "left")
+        .withColumns({"status": status, "case_id": string_at(parse_strictly("value"), "$.id")})
+        .checkpoint()
+    )
+    is_ok = F.col("status") == "ok"
+    (
+        cases.where(is_ok & F.col("case_id").isNotNull())
         .withColumn("case", F.from_json("value", case_schema))
-        .select("dataset", "line_no", _member_json("function").alias("function_docs"), "case.*")
-        .where(F.col("id").isNotNull())
-        .join(answers, ["dataset", "line_no"], "left")
-        .join(picked, "id", "left")
+        .select("case_id", "source", "position", _member_json("function").alias("function_docs"), "accepted", "case.*")
+        .join(picked, "case_id", "left")
         .withColumns({"missed_function": held_back, "format_pos": F.col("format_pos").cast("bigint")})
-        .withColumnRenamed("id", "case_id")
+        .withColumnsRenamed({"source": "dataset", "position": "line_no"})
+        .write.parquet(f"{data_dir}/eval_cases.parquet")
     )
-    cases.write.parquet(f"{data_dir}/eval_cases.parquet")
-    return spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+
+    @F.arrow_udf("string")
+    def compacted(texts: pa.Array) -> pa.Array:
+        return pa.array([text and compact_json(json.loads(text)) for text in texts.to_pylist()], pa.string())
+
+    named = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("position", "name")))
+    classes = tools.groupBy(F.col("source").alias("class_name")).agg(F.sort_array(named)["name"].alias("names"))
+    involved = F.from_json("value", "involved_classes array<string>")["involved_classes"]
+    functions = (
+        cases.select("file", "position", F.posexplode(involved).alias("class_no", "class_name"))
+        .join(classes, "class_name")
+        .groupBy("file", "position")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("class_no", "names")))["names"]).alias("functions"))
+    )
+    line = ["kind", "source", "position", "status"]
+    outlines = cases.join(functions, ["file", "position"], "left").select(
+        *line,
+        F.when(is_ok, F.col("case_id")).alias("name"),
+        compacted(F.when(is_ok, F.col("accepted"))).alias("accepted"),
+        F.when(is_ok, F.coalesce("functions", F.array())).alias("toolkit_functions"),
+    )
+    return outlines.unionByName(tools.select(*line, "name"), allowMissingColumns=True)
+
+
+def _turn_log(raw: Column) -> Column:
+    """Per turn of a raw conversation log, its `calls`, their `outputs`, and the tools' `state` afterwards.
+
+    The log is a JSON array of turns, each of which may be followed by a list of `state_info` messages. A model's
+    turn is an object of numbered steps, whose `handler_log` messages hold the decoded calls. An expected turn is a
+    list that begins with the query, and has an `assistant` message for each call. Outputs have the role `tool`.
+    """
+
+    def is_turn(item: Column) -> Column:
+        opening = F.try_variant_get(F.try_parse_json(item), "$[0].begin_of_turn_query", "variant")
+        return item.startswith("{") | opening.isNotNull()
+
+    def numbered_step(step: Column) -> Column:
+        number = F.regexp_extract(step["key"], r"\Astep_(\d+)\z", 1).try_cast("bigint")
+        return F.when(number.isNotNull(), F.struct(number, step["value"].alias("messages")))
+
+    def messages_of(item: Column) -> Column:
+        steps = F.transform(F.map_entries(F.from_json(item, "map<string, string>")), numbered_step)
+        lists = F.when(item.startswith("{"), F.sort_array(F.array_compact(steps))["messages"]).otherwise(F.array(item))
+        return F.flatten(F.array_compact(F.transform(lists, lambda listed: F.from_json(listed, LOGGED_MESSAGES))))
+
+    def tool_state(message: Column) -> Column:
+        member = F.concat(_member_json("class_name", message), F.lit(":"), F.nvl(_member_json("content", message), F.lit("null")))
+        return F.when(F.get_json_object(message, "$.role") == "state_info", member)
+
+    def read_item(item: Column) -> Column:
+        states = F.array_join(F.transform(F.from_json(item, "array<string>"), tool_state), ",")
+        return F.struct(
+            item.startswith("{").alias("by_model"),
+            F.when(is_turn(item), messages_of(item)).alias("messages"),
+            F.when(~is_turn(item), F.concat(F.lit("{"), states, F.lit("}"))).alias("state"),
+        )
+
+    def turns_of(items: Column) -> Column:
+        def turn(item: Column, place: Column) -> Column:
+            def from_role(role: str) -> Column:
+                return F.filter(item["messages"], lambda message: message["role"] == role)
+
+            decoded = F.flatten(F.array_compact(from_role("handler_log")["model_response_decoded"]))
+            logged = F.struct(
+                F.when(item["by_model"], decoded).otherwise(from_role("assistant")["content"]).alias("calls"),
+                from_role("tool")["content"].alias("outputs"),
+                F.get(items, place + 1)["state"].alias("state"),
+            )
+            return F.when(item["messages"].isNotNull(), logged)
+
+        return F.array_compact(F.transform(items, turn))
+
+    return F.transform(F.array(F.transform(F.from_json(raw, "array<string>"), read_item)), turns_of)[0]
 
 
 def import_results(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
     """Make `model_results` from the `*_result.json` files in one folder per model, later lines counting as newer.
 
-    A folder is named like its model, with `_` for `/`; that of an unregistered model lends its own name.
+    A folder is named like its model, with `_` for `/`; that of an unregistered model lends its own name. Raw
+    conversation logs become the calls, outputs and states per turn that scoring reads.
     """
-    files = spark.read.text(source_dir, pathGlobFilter="*_result.json", recursiveFileLookup=True)
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
+    lines = _numbered_lines(spark, source_dir, r"_result\.json\z")
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
-    root_name = source_dir.rstrip("/").rpartition("/")[2]
-    models = registry.groupBy(F.translate("model", "/", "_").alias("folder")).agg(F.min("model").alias("registered"))
-    log_type = StructType.fromDDL(MODEL_RESULTS)["inference_log"].dataType.simpleString()
+    lines = with_ranks(lines, write_id=["file", "position"]).withColumns(
+        {"folder": F.get("steps", 0), "entry_id": string_at(parse_strictly("value"), "$.id")}
+    )
+    unreadable = lines.where(F.col("entry_id").isNull()).select("file", "position", "value")
+    unreadable.write.json(f"{data_dir}/results_quarantine.jsonl")
+
+    # A folder that has a model's very name belongs to that model.
+    folders = registry.select("model", F.explode(F.array("model", F.translate("model", "/", "_"))).alias("folder"))
+    owner = F.min(F.struct(F.col("model") != F.col("folder"), "model"))["model"]
     mixed_fields = ("result", "latency", "input_token_count", "output_token_count")
     writes = (
-        with_ranks(_with_origin(files), write_id=["place"])
-        .withColumn("folder", F.substring_index(F.substring_index("path", f"/{root_name}/", -1), "/", 1))
-        .join(models, "folder", "left")
+        lines.where(F.col("entry_id").isNotNull())
+        .join(folders.groupBy("folder").agg(owner.alias("registered")), "folder", "left")
         .select(
             "write_id",
             F.col("modified").alias("written_at"),
             F.coalesce("registered", "folder").alias("model"),
-            F.from_json("value", "id string")["id"].alias("entry_id"),
+            "entry_id",
             *(_member_json(name).alias(name) for name in mixed_fields),
-            F.from_json("value", f"inference_log {log_type}")["inference_log"].alias("inference_log"),
+            _turn_log(F.from_json("value", "inference_log string")["inference_log"]).alias("inference_log"),
             F.from_json("value", "traceback string")["traceback"].alias("traceback"),
         )
-        .where(F.col("entry_id").isNotNull())
     )
     writes.write.parquet(f"{data_dir}/model_results.parquet")
     return spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
 
 
+def import_inference_logs(
+    spark: SparkSession, results_dir: str, expected_dir: str, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Import the raw logs of multi-turn conversations, and judge them without executing any call.
+
+    `results_dir` is laid out as for `import_results`, and the files in `expected_dir` have lines with an `id` and
+    its `ground_truth_log`. Cases and models come from `data_dir`. A new data folder below `out_dir` gets the results,
+    and the cases with their expected logs. A case without such a log cannot be judged, and goes to `refused_cases`.
+    Returns the model's side of every judged conversation with its verdict.
+    """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    lines = _numbered_lines(spark, expected_dir, r"\.jsonl?\z")
+
+    run_dir = new_version(spark, out_dir)
+    registry.write.parquet(f"{run_dir}/model_registry.parquet")
+    writes = import_results(spark, results_dir, run_dir)
+
+    lines = lines.withColumn("case_id", string_at(parse_strictly("value"), "$.id"))
+    unreadable = lines.where(F.col("case_id").isNull()).select("file", "position", "value")
+    unreadable.write.json(f"{run_dir}/expected_quarantine.jsonl")
+    last_lines = lines.groupBy("case_id").agg(F.max_by("value", F.struct("file", "position")).alias("value"))
+    conversations = (
+        cases.where(F.col("dataset").contains("multi_turn"))
+        .join(last_lines, "case_id", "left")
+        .withColumn("replay_log", _turn_log(F.from_json("value", "ground_truth_log string")["ground_truth_log"]))
+        .drop("value")
+        .checkpoint()
+    )
+    conversations.where(F.col("replay_log").isNull()).select("case_id").write.json(f"{run_dir}/refused_cases.jsonl")
+    conversations.where(F.col("replay_log").isNotNull()).write.parquet(f"{run_dir}/eval_cases.parquet")
+
+    age = F.row_number().over(Window.partitionBy("model", "entry_id").orderBy(F.desc("written_at"), F.desc("write_id")))
+    log = F.coalesce("inference_log", F.array())
+    return (
+        writes.withColumn("age", age)
+        .where(F.col("age") == 1)
+        .select("model", "entry_id", log["calls"], log["outputs"], log["state"])
+        .toDF("model", "entry_id", "calls", "outputs", "states")
+        .join(check_multi_turn(spark, run_dir).drop("category"), ["model", "entry_id"])
+    )
+
+
+def import_api_benchmark(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
+    """Make `api_docs`, `api_questions` and `api_responses` from files that refer to each other by line, and score.
+
+    Per hub there are `apis/HUB.jsonl`, `questions/HUB.jsonl`, `pairs/HUB.jsonl` and `responses/HUB/MODEL.jsonl`.
+    A `question_id` is the number, from 1, of the pair's line, which names the call and the domain that are asked
+    for. Responses whose number names no pair go to `unpaired_responses`, and the `scores` per model and hub are
+    written too. Returns each response with its outcome, the line of the API asked for, and that of the one matched.
+    """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
+    lines = _numbered_lines(spark, source_dir, r"\.jsonl?\z")
+
+    kind, stem = F.get("steps", 0), F.regexp_replace(F.element_at("steps", -1), r"\.jsonl?\z", "")
+    hub = F.when(kind == "responses", F.get("steps", 1)).otherwise(stem)
+    lines = lines.where(kind.isin("apis", "questions", "pairs", "responses"))
+    lines.where(F.col("is_broken")).select("file", "position", "value").write.json(f"{data_dir}/api_quarantine.jsonl")
+    records = with_ranks(lines.where(~F.col("is_broken")), number=["file", "position"]).withColumns(
+        {"hub": hub, "line": F.col("position") + 1, "fields": parse_strictly("value")}
+    )
+    question_no = F.try_variant_get("fields", "$.question_id", "bigint").alias("question_no")
+
+    apis = records.where(kind == "apis").select(
+        F.col("number").alias("api_id"), "hub", "line", F.col("value").alias("record"), string_at("fields", "$.api_call").alias("call")
+    )
+    targets = apis.groupBy("hub", "call").agg(F.min("api_id").alias("api_id"), F.min("line").alias("target_line"))
+    texts = (
+        records.where(kind == "questions")
+        .groupBy("hub", question_no)
+        .agg(F.min_by(string_at("fields", "$.text"), "line").alias("text"))
+    )
+    questions = (
+        records.where(kind == "pairs")
+        .select(
+            F.col("number").alias("question_id"),
+            "hub",
+            F.col("line").alias("question_no"),
+            string_at("fields", "$.api_data.api_call").alias("call"),
+            string_at("fields", "$.api_data.domain").alias("domain"),
+        )
+        .join(texts, ["hub", "question_no"], "left")
+        .join(targets, ["hub", "call"], "left")
+        .checkpoint()
+    )
+    answers = records.where(kind == "responses").select(
+        F.col("number").alias("response_id"),
+        F.try_variant_get("fields", "$.answer_id", "bigint").alias("answer_id"),
+        stem.alias("model"),
+        "hub",
+        question_no,
+        string_at("fields", "$.text").alias("text"),
+    )
+    answers = answers.join(questions.select("hub", "question_no", "question_id"), ["hub", "question_no"], "left")
+    answers = answers.checkpoint()
+    responses = answers.where(F.col("question_id").isNotNull())
+
+    answers.where(F.col("question_id").isNull()).write.json(f"{data_dir}/unpaired_responses.jsonl")
+    apis.drop("call").write.parquet(f"{data_dir}/api_docs.parquet")
+    questions.drop("call").write.parquet(f"{data_dir}/api_questions.parquet")
+    responses.write.parquet(f"{data_dir}/api_responses.parquet")
+
+    apis = spark.read.schema(f"{API_DOCS}, line bigint").parquet(f"{data_dir}/api_docs.parquet")
+    matched = match_calls(responses, questions, apis).checkpoint()
+    shares = {"accuracy": "correct", "hallucination_rate": "hallucinated"}
+    matched.groupBy("model", "hub").agg(
+        *(F.avg((F.col("outcome") == outcome).cast("double")).alias(name) for name, outcome in shares.items())
+    ).write.json(f"{data_dir}/scores.jsonl")
+    return (
+        matched.join(responses.select("response_id", "answer_id"), "response_id")
+        .join(questions.drop("hub", "api_id"), "question_id")
+        .join(apis.select("api_id", F.col("line").alias("match_line")), "api_id", "left")
+        .withColumns({"response_id": F.coalesce("answer_id", "response_id"), "question": F.col("text")})
+        .select("response_id", "model", "hub", "question_no", "question", "domain", "target_line", "match_line", "outcome")
+    )
+
+
 def _numbered_records(files: DataFrame) -> DataFrame:
     """The items of files that each hold a JSON array, with a running `number`. Any other file is one item."""
     items = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
@@ -142,6 +415,7 @@ def _numbered_records(files: DataFrame) -> DataFrame:
 
 def import_battles(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
     """Make `battles` from exported JSON arrays of votes, which carry no time: they count in the files' order."""
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     files = spark.read.text(source_dir, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
 
     agent_type = StructType.fromDDL(BATTLES)["agent_a"].dataType

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from callgauge import cli
-from callgauge.functions.json_values import equality_key, kind_of, parse_strictly
+from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, equality_key, kind_of, parse_strictly
 from callgauge.operators.ranking import exact_quantiles, with_ranks, with_running_total
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version
 from tests.support import assert_same, grouped, read_jsonl, small_table
@@ -65,6 +65,7 @@ def test_readers_see_only_versions_that_were_written_to_the_end(spark, out):
 
 
 def test_json_is_parsed_strictly_and_compared_like_python_values(spark):
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     # Made-up texts: first well-formed ones, then deliberately broken ones.
     good = [
         "1", "1.0", "true", "1e0", '"1"', '"true"', "0", "-0.0", "false", "null", '""', "0.00001", "1e-5", "1e22",

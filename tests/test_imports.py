@@ -7,8 +7,8 @@ import pytest
 
 from callgauge.plans import leaderboard, ratings, retrieval, testset
 from callgauge.sources import imports
-from tests.odd_rows import document, model
-from tests.support import assert_same, records, write_jsonl
+from tests.odd_rows import case, document, model
+from tests.support import assert_same, newest_version, read_jsonl, records, write_jsonl
 
 QUESTION = [[{"role": "user", "content": "Go."}]]
 
@@ -53,7 +53,8 @@ def test_cases_and_results_can_be_scored_after_import(spark, make_data, put):
     )
     data = make_data(model_registry=[model("org/m 1")])
 
-    imported = imports.import_cases(spark, cases, data.path)
+    imports.import_test_set(spark, cases, data.path)
+    imported = spark.read.parquet(f"{data.path}/eval_cases.parquet")
     assert_same(
         imported.select("case_id", "dataset", "line_no", "accepted", "missed_function", "format_pos"),
         [
@@ -70,6 +71,100 @@ def test_cases_and_results_can_be_scored_after_import(spark, make_data, put):
         writes, [(n, "org/m 1", entry, json.dumps(reply), "[[1.0]]") for n, (entry, reply) in enumerate(replies, 1)]
     )
     assert_same(leaderboard.evaluate_results(spark, data.path), [("org/m 1", "simple_python", 1, 2, 0.5)])
+    assert read_jsonl(f"{data.path}/results_quarantine.jsonl") == [
+        {"file": "org_m 1/non_live/suite_v4_simple_python_result.json", "position": 3, "value": "{cut"}
+    ]
+
+
+def test_broken_lines_keep_their_places_however_a_file_is_split(spark, make_data, put, limit_task_rows):
+    lines = [{"id": f"multi_turn_base_{n}", "question": QUESTION, "involved_classes": ["Box", "?", "Box"]} for n in range(5)]
+    source = put("set/suite_v4_multi_turn_base.json", lines[0], '{"id": "cu', *lines[2:])
+    answers = [{"ground_truth": {"b": 2.0, "a": "é"}}, {"ground_truth": 1}, "[]", {"ground_truth": None}]
+    put("set/possible_answer/suite_v4_multi_turn_base.json", *answers)
+    put("set/multi_turn_func_doc/Box.json", {"name": "open"}, "", {"name": 7}, {"name": "shut"})
+    data, functions = make_data(), ["open", "shut"] * 2
+
+    limit_task_rows(2)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        found = imports.import_test_set(spark, source, data.path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same(
+        found,
+        [
+            ("case", "multi_turn_base", 0, "ok", "multi_turn_base_0", '{"a":"é","b":2.0}', functions),
+            ("case", "multi_turn_base", 1, "broken", None, None, None),
+            ("case", "multi_turn_base", 2, "broken_answer", None, None, None),
+            ("case", "multi_turn_base", 3, "ok", "multi_turn_base_3", None, functions),
+            ("case", "multi_turn_base", 4, "ok", "multi_turn_base_4", None, functions),
+            ("tool", "Box", 0, "ok", "open", None, None),
+            ("tool", "Box", 1, "broken", None, None, None),
+            ("tool", "Box", 2, "ok", None, None, None),
+            ("tool", "Box", 3, "ok", "shut", None, None),
+        ],
+    )
+    assert {line["value"] for line in read_jsonl(f"{data.path}/test_set_quarantine.jsonl")} == {'{"id": "cu', "[]", ""}
+    assert read_jsonl(f"{data.path}/uneven_answers.jsonl") == [{"source": "multi_turn_base", "case": 5, "answer": 4}]
+    assert testset.attach_toolkit_functions(spark, data.path).count() == 3 * 2 * 3
+
+
+def test_raw_conversation_logs_are_judged(spark, make_data, put, out):
+    def state(weight):
+        return [{"role": "state_info", "class_name": "Box", "content": {"weight": weight}}]
+
+    def step(*calls):
+        decoded = {"role": "handler_log", "content": "Decoded.", "model_response_decoded": calls}
+        return [{"role": "assistant", "content": [{"f": "{}"}]}, decoded, *({"role": "tool", "content": "done"} for _ in calls)]
+
+    asked = {"begin_of_turn_query": QUESTION[0]}
+    truth = [state(0), [asked, {"role": "assistant", "content": "fill()"}, {"role": "tool", "content": "done"}], state(2)]
+    expected = put("truth/base.json", {"id": "multi_turn_base_0", "ground_truth_log": truth}, "{cut")
+    steps = asked | {"step_10": step("shut()"), "step_2": step("open()", "fill()"), "step_11": step()}
+    for name, log in {"right": [state(0), steps, state(2.0)], "wrong": [steps, state(3)], "mute": [state(0), asked]}.items():
+        lines = ({"id": f"multi_turn_base_{n}", "result": [["x"]], "inference_log": log} for n in range(2))
+        results = put(f"runs/{name}/multi_turn/suite_v4_multi_turn_base_result.json", *lines)
+    data = make_data(
+        eval_cases=[case("multi_turn_base", n) for n in range(2)],
+        model_registry=[model(name) for name in ("right", "wrong", "mute")],
+    )
+
+    made = ([["open()", "fill()", "shut()"]], [["done"] * 3])
+    assert_same(
+        imports.import_inference_logs(spark, results, expected, data.path, out).drop("entry_id"),
+        [
+            ("right", *made, ['{"Box":{"weight":2.0}}'], True, None, None),
+            ("wrong", *made, ['{"Box":{"weight":3}}'], False, "instance_state_mismatch", 0),
+            ("mute", [[]], [[]], [None], False, "empty_turn_model_response", 0),
+        ],
+    )
+    assert read_jsonl(newest_version(out) / "refused_cases.jsonl") == [{"case_id": "multi_turn_base_1"}]
+    assert len(read_jsonl(newest_version(out) / "expected_quarantine.jsonl")) == 1
+
+
+def test_api_files_are_paired_by_line_and_scored(spark, make_data, put):
+    apis = [{"api_call": f"load('{name}')", "domain": name} for name in ("vision", "speech")]
+    source = put("bench/apis/hub.jsonl", "{cut", *apis, apis[1])
+    put("bench/pairs/hub.jsonl", {"api_data": apis[1]}, "{cut", {"api_data": {"domain": "vision"}})
+    put("bench/questions/hub.jsonl", {"question_id": 3, "text": "See."}, {"question_id": 1, "text": "Hear."})
+    replies = [(1, "load('speech')"), (1, "load('vision')"), (3, "load('smell')"), (3, None), (2, "x"), (9, "x")]
+    lines = ({"answer_id": 10 + n, "question_id": number, "text": text} for n, (number, text) in enumerate(replies))
+    put("bench/responses/hub/m.jsonl", *lines)
+    data = make_data()
+
+    assert_same(
+        imports.import_api_benchmark(spark, source, data.path),
+        [
+            (10, "m", "hub", 1, "Hear.", "speech", 3, 3, "correct"),
+            (11, "m", "hub", 1, "Hear.", "speech", 3, 2, "wrong_domain"),
+            (12, "m", "hub", 3, "See.", "vision", None, None, "hallucinated"),
+            (13, "m", "hub", 3, "See.", "vision", None, None, "unparsed"),
+        ],
+    )
+    assert_same(read_jsonl(f"{data.path}/scores.jsonl"), [("m", "hub", 0.25, 0.25)])
+    assert {line["answer_id"] for line in read_jsonl(f"{data.path}/unpaired_responses.jsonl")} == {14, 15}
+    assert len(read_jsonl(f"{data.path}/api_quarantine.jsonl")) == 2
+    assert retrieval.build_retrieval_prompts(spark, data.path, count=0).count() == 2
 
 
 def test_tables_read_the_same_from_csv_and_nested_json(spark, data, tmp_path, out):
