@@ -41,6 +41,7 @@ TARGET_RECALL = 0.96
 
 TERMS_SCHEMA = "hub string, token string, idf double, mean_length double"
 POSTINGS_SCHEMA = "hub string, token string, api_id bigint, weight double"
+BOUNDS_SCHEMA = "hub string, token string, holders bigint, highest double, lowest double"
 
 INSTRUCTIONS = (
     "Solve this with a short Python program that makes one call to an API from %s.\n"
@@ -53,6 +54,9 @@ INSTRUCTIONS = (
 )
 DOCUMENTS_HEADING = "\nHere are some reference docs:"
 
+# A token of no more records than this is rare enough to be joined on.
+_RARE_HOLDERS = 64
+
 _TILE_QUESTIONS = 65_536
 _TILE_POSTINGS = 1_000_000
 _EXACT_CELL_ROWS = 2048
@@ -127,6 +131,45 @@ def _postings(apis: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def _join_on_rare_tokens(questions: DataFrame, postings: DataFrame, bounds: DataFrame, count: int) -> DataFrame:
+    """The full scores of the leading records, for the questions whose best `count` the rare tokens decide.
+
+    The rare tokens give their few records a partial score. The others can add no more than their `gain` to any
+    record, and take no more than their `loss`. If `count` records are sure to beat that gain, no record without a
+    rare token can catch up.
+    """
+    is_rare = F.col("holders") <= _RARE_HOLDERS
+    asked = questions.select("hub", "question_id", F.explode(F.split("text", " ")).alias("token"))
+    asked = asked.join(bounds, ["hub", "token"])
+    margins = (
+        asked.where(~is_rare)
+        .groupBy("question_id")
+        .agg(
+            F.collect_list("token").alias("common"),
+            F.sum(F.greatest("highest", F.lit(0))).alias("gain"),
+            F.sum(F.greatest(-F.col("lowest"), F.lit(0))).alias("loss"),
+        )
+    )
+    best_first = Window.partitionBy("question_id").orderBy(F.desc("score"))
+    last_place = F.nth_value("score", count).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    in_running = (F.col("assured") > F.col("gain")) & (F.col("score") + F.col("gain") >= F.col("assured"))
+    leading = (
+        asked.where(is_rare)
+        .join(postings, ["hub", "token"])
+        .groupBy("question_id", "api_id")
+        .agg(F.sum("weight").alias("score"))
+        .join(margins, "question_id", "left")
+        .withColumn("assured", last_place - F.col("loss") - 1e-6)
+        .where(F.col("common").isNull() | in_running)
+    )
+    return (
+        leading.select("question_id", "api_id", "score", F.explode_outer("common").alias("token"))
+        .join(postings, ["api_id", "token"], "left")
+        .groupBy("question_id", "api_id")
+        .agg((F.max("score") + F.coalesce(F.sum("weight"), F.lit(0))).alias("score"))
+    )
+
+
 def _search_postings(questions: pa.Table, postings: pa.Table, count: int) -> pa.Table:
     """The best records of one shard for each question, among those that share a token with it.
 
@@ -182,16 +225,18 @@ def bm25_top_apis(
 ) -> DataFrame:
     """Retrieve the best API records for every question by BM25 over their raw text, exactly.
 
-    Common words link nearly every question to nearly every record, so joining on tokens would emit all pairs.
-    Instead the index's `postings` are sharded by record and searched where they lie.
+    Common words link nearly every question to nearly every record, so joining on all tokens would emit all pairs.
+    A join on the rare tokens alone settles most questions. Only for the others are the index's `postings` sharded
+    by record and searched where they lie.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
+    ensure_checkpoint_dir(spark)
     index_dir = f"{index_dir or scratch_folder(spark)}/keywords"
     reader = spark.read.format(input_format).option("mode", "FAILFAST")
     questions = reader.schema(API_QUESTIONS).load(f"{data_dir}/api_questions.{input_format}")
 
-    if saved := finished_versions(spark, index_dir, "postings"):
+    if saved := finished_versions(spark, index_dir, "bounds"):
         index = saved[max(saved)]
     else:
         index = new_version(spark, index_dir)
@@ -201,11 +246,17 @@ def bm25_top_apis(
         _term_statistics(apis).write.parquet(f"{index}/terms")
         terms = spark.read.schema(TERMS_SCHEMA).parquet(f"{index}/terms")
         _postings(apis, terms).write.parquet(f"{index}/postings")
+        spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings").groupBy("hub", "token").agg(
+            F.count("*").alias("holders"), F.max("weight").alias("highest"), F.min("weight").alias("lowest")
+        ).write.parquet(f"{index}/bounds")
+    bounds = spark.read.schema(BOUNDS_SCHEMA).parquet(f"{index}/bounds")
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings")
     copies = spark.read.schema("content string, api_id bigint").parquet(f"{index}/copies")
 
-    found = search_in_tiles(
-        Side(questions.select("hub", "question_id", "text").dropna(), "question_id", _TILE_QUESTIONS),
+    questions = questions.select("hub", "question_id", "text").dropna()
+    settled = _join_on_rare_tokens(questions, postings, bounds, count).checkpoint()
+    searched = search_in_tiles(
+        Side(questions.join(settled, "question_id", "left_anti"), "question_id", _TILE_QUESTIONS),
         Side(postings, "api_id", _TILE_POSTINGS),
         ["hub"],
         lambda block, shard: _search_postings(block, shard, count),
@@ -213,7 +264,7 @@ def bm25_top_apis(
     )
     best_first = Window.partitionBy("question_id").orderBy(F.round("score", TIE_DECIMALS).desc(), F.desc("api_id"))
     rank = F.row_number().over(best_first).alias("rank")
-    best_records = found.select("*", rank).where(F.col("rank") <= count)
+    best_records = settled.unionByName(searched).select("*", rank).where(F.col("rank") <= count)
     return (
         with_copies(best_records, copies, "api_id", F.desc("api_id"), count)
         .select("question_id", rank, "api_id", "score")

@@ -85,6 +85,7 @@ def test_saved_index_serves_later_questions_in_small_tiles(spark, data, make_dat
     catalog = make_data(api_docs=data["api_docs"] + copies, api_questions=data["api_questions"])
     monkeypatch.setattr(retrieval, "_EXACT_CELL_ROWS", 8)
     monkeypatch.setattr(neighbours, "_TILE_MEMBERS", 8)
+    monkeypatch.setattr(retrieval, "_RARE_HOLDERS", 12)
     monkeypatch.setattr(retrieval, "_TILE_POSTINGS", 1500)
     monkeypatch.setattr(retrieval, "_TILE_QUESTIONS", 30)
     getattr(retrieval, job)(spark, catalog.path, out)
@@ -102,6 +103,20 @@ def test_a_hundred_copies_can_all_be_retrieved(spark, make_data, job):
     assert found[:100] == list(range(99, -1, -1)) and found[100] >= 100
 
 
+def test_only_questions_that_rare_tokens_cannot_settle_visit_the_shards(spark, make_data, monkeypatch):
+    texts = ["the name7", "group3 name8 the", "name1 name2", "the group4", "the " * 40 + "name9"]
+    data = make_data(
+        api_docs=[{"api_id": n, "hub": "h", "record": f"name{n} group{n % 5}" + " the" * (n % 9)} for n in range(400)],
+        api_questions=[{"question_id": n, "hub": "h", "text": text} for n, text in enumerate(texts)],
+    )
+    visitors, search = [], retrieval.search_in_tiles
+    monkeypatch.setattr(retrieval, "search_in_tiles", lambda *given: visitors.append(given[0].rows) or search(*given))
+    best = [row for row in data.stated("bm25_top_apis") if row["rank"] == 1]
+    assert_same(retrieval.bm25_top_apis(spark, data.path, count=1), best)
+    # In question 1, the rare token gives 4.3 to a long record, while the two common ones could give 4.7 to another.
+    assert {row.question_id for row in visitors[0].collect()} == {1, 3, 4}
+
+
 def test_compared_pairs_grow_slower_than_all_pairs_in_few_dimensions(spark, monkeypatch):
     pairs, shares, search_cells = [], [], neighbours._search_cells
 
