@@ -17,7 +17,7 @@ from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, LIST, pa
 from callgauge.operators.ranking import exact_quantiles, with_ranks, with_running_total
 from callgauge.plans.function_docs import JSON_SCHEMA_TYPES
 from callgauge.sources.folders import ensure_checkpoint_dir, new_version
-from callgauge.sources.schemas import AGENT_TASKS, EVAL_CASES
+from callgauge.sources.schemas import AGENT_TASKS, EVAL_CASES, TASK_LEXICON
 
 LABEL = "can_answer"
 
@@ -37,29 +37,8 @@ TOOL_MEANS = {
 # The type tags of parameters that take a collection.
 STRUCTURED_TAGS = ["array", "tuple", "dict", "Array", "ArrayList", "HashMap"]
 
-# The word lists behind the lexicon features.
-ASPECTS = {
-    "code": "code python java javascript sql json api script program compile repository debug",
-    "finance": "money price pay payment bank stock loan invoice budget currency tax account card buy sell",
-    "food": "food recipe restaurant meal cook ingredient menu drink",
-    "health": "health doctor patient medicine symptom calorie fitness hospital",
-    "home": "home house room light lamp door heating thermostat kitchen garden",
-    "language": "text translate language summarize sentence word sentiment grammar",
-    "math": "math calculate sum average area equation number probability integral convert",
-    "media": "music song movie video play album artist sound audio",
-    "messaging": "message email mail send chat post notify reply",
-    "travel": "travel flight hotel trip route ticket book city airport train",
-    "vision": "image photo picture camera detect color face",
-    "weather": "weather temperature rain forecast wind snow humidity",
-}
-RISKY_ACTIONS = "send book buy delete update remove cancel pay transfer post execute"
-ACTIONS = f"get search find list calculate convert create add set check compare {RISKY_ACTIONS}"
-SEQUENCE_WORDS = "also then first second next after afterwards finally additionally"
-SIGNALS = {
-    "query_code_signal": "python sql json api token code script query http",
-    "query_temporal_signal": "today tomorrow yesterday meeting calendar deadline schedule date hour week",
-    "query_sensitive_data_signal": "account password token payment card passport salary secret",
-}
+# The flags that say whether a query has a word of a lexicon list, and the kinds of those lists.
+SIGNALS = {"query_code_signal": "code", "query_temporal_signal": "temporal", "query_sensitive_data_signal": "sensitive"}
 
 
 def _share(part: Column | str, whole: Column | str) -> Column:
@@ -395,22 +374,50 @@ def _structure_features() -> dict[str, Column]:
     }
 
 
-def _aspects() -> dict[str, Column]:
-    """The topics that a case's query has `asked` about, and those that its tool names have `offered`."""
+def _with_keywords(parts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add to cases that have been taken apart the lexicon's entries that occur `in_query` and `in_names`.
 
-    def topics(tokens: str) -> Column:
-        found = (F.when(F.arrays_overlap(tokens, F.lit(words.split())), topic) for topic, words in ASPECTS.items())
-        return F.array_compact(F.array(*found))
+    Entries are split into tokens like any text, so case does not matter and one may have several words. They are
+    joined by their first token, and listed once per occurrence. `asked` and `offered` are the topics they point to.
+    """
+    ensure_checkpoint_dir(parts.sparkSession)
+    parts = parts.checkpoint()
+    entries = lexicon.select("kind", "aspect", _tokens("word").alias("words")).distinct()
+
+    def occurrences(tokens: str) -> Column:
+        def entries_at(_: Column, position: Column) -> Column:
+            return F.filter(
+                F.coalesce("candidates", F.array()),
+                lambda entry: F.slice(tokens, position + 1, F.array_size(entry["words"])) == entry["words"],
+            )
 
-    return {"asked": topics("query_tokens"), "offered": topics("name_words")}
+        return F.flatten(F.transform(tokens, entries_at))
+
+    def topics(found: str) -> Column:
+        return F.sort_array(F.array_distinct(F.array_compact(F.col(found)["aspect"])))
+
+    candidates = (
+        parts.select("case_id", F.explode(F.array_union("query_tokens", "name_words")).alias("token"))
+        .join(entries.withColumn("token", F.get("words", 0)), "token")
+        .groupBy("case_id")
+        .agg(F.collect_list(F.struct("kind", "aspect", "words")).alias("candidates"))
+    )
+    return (
+        parts.join(candidates, "case_id", "left")
+        .withColumns({"in_query": occurrences("query_tokens"), "in_names": occurrences("name_words")})
+        .withColumns({"asked": topics("in_query"), "offered": topics("in_names")})
+    )
 
 
 def _lexicon_features() -> dict[str, Column]:
-    """What the words of a case with `_aspects` say about its topics, actions, risk and strictness."""
+    """What the keywords of a case say about its topics, actions, risk and strictness."""
+
+    def keywords(found: str, kind: str) -> Column:
+        return F.filter(found, lambda entry: entry["kind"] == kind)["words"]
+
     size = F.array_size
     covered = F.array_intersect("asked", "offered")
-    actions = F.filter("name_words", lambda word: word.isin(ACTIONS.split()))
-    steps = size(F.filter("query_tokens", lambda word: word.isin(SEQUENCE_WORDS.split())))
+    actions, steps = keywords("in_names", "action"), size(keywords("in_query", "intent"))
     effort = size("docs") + size("params") / 4 + F.regexp_count("query", F.lit(r"\S+")) / 25 + steps
     quotations = F.regexp_count("query", F.lit(r""""[^"]+"|(?<!\w)'[^']+'(?!\w)"""))
     specific_tokens = size(F.filter("query_tokens", lambda token: token.rlike(r"\d") | (F.length(token) >= 10)))
@@ -427,12 +434,12 @@ def _lexicon_features() -> dict[str, Column]:
         "aspect_overlap_count": size(covered),
         "aspect_coverage_ratio": _share(size(covered), size("asked")),
         "aspect_mismatch_count": size(F.array_except("asked", "offered")),
-        "query_tool_action_overlap": size(F.array_intersect(actions, "query_tokens")),
+        "query_tool_action_overlap": size(F.array_intersect(actions, keywords("in_query", "action"))),
         "tool_action_verb_count": size(actions),
-        "risky_tool_action_count": size(F.filter("name_words", lambda word: word.isin(RISKY_ACTIONS.split()))),
+        "risky_tool_action_count": size(keywords("in_names", "risky")),
         "query_multi_intent_score": steps,
         "query_specificity_score": quotations + specific_tokens,
-        **{name: F.arrays_overlap("query_tokens", F.lit(words.split())).cast("int") for name, words in SIGNALS.items()},
+        **{name: (size(keywords("in_query", kind)) > 0).cast("int") for name, kind in SIGNALS.items()},
         "param_type_diversity": size(type_families),
         "schema_rigidity_score": _share(size("required") + 2 * enums, size("params")),
     }
@@ -447,21 +454,22 @@ def tasks_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive topic, action, risk, intent, specificity and rigidity features of test cases from word lists."""
+    """Derive topic, action, risk, intent, specificity and rigidity features of test cases from `task_lexicon`."""
     spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    lexicon = spark.read.schema(TASK_LEXICON).parquet(f"{data_dir}/task_lexicon.parquet")
     features = _lexicon_features()
-    return _take_apart(cases).withColumns(_aspects()).withColumns(features).select("case_id", *features)
+    return _with_keywords(_take_apart(cases), lexicon).withColumns(features).select("case_id", *features)
 
 
 def task_table_from_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw test cases into a whole `agent_tasks` table, so that the refusal study can run on any test set."""
     spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    lexicon = spark.read.schema(TASK_LEXICON).parquet(f"{data_dir}/task_lexicon.parquet")
 
     tasks = (
-        _take_apart(cases)
-        .withColumns(_aspects())
+        _with_keywords(_take_apart(cases), lexicon)
         .withColumns({"task_uid": F.col("case_id"), **_structure_features(), **_lexicon_features()})
         .select(*StructType.fromDDL(AGENT_TASKS).names)
     )

@@ -71,6 +71,8 @@ AGENT_TASKS = """
     query_sensitive_data_signal int, param_type_diversity int, structured_param_ratio double,
     schema_rigidity_score double, can_answer int"""
 
+TASK_LEXICON = "kind string, line_no bigint, word string, aspect string"
+
 PAGES = "page_id bigint, url string, html string"
 
 TABLES = {
@@ -86,6 +88,7 @@ TABLES = {
     "api_responses": API_RESPONSES,
     "source_docs": SOURCE_DOCS,
     "agent_tasks": AGENT_TASKS,
+    "task_lexicon": TASK_LEXICON,
     "pages": PAGES,
 }
 
