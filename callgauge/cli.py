@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +51,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions that take a session and return a table."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in function.__annotations__ and function.__annotations__["return"] is DataFrame
@@ -78,7 +78,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=kind, default=parameter.default, help=shown_default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     common = argparse.ArgumentParser(add_help=False)
     general = common.add_argument_group("options of every job")
@@ -87,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     general.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many rows to print")
     parser = argparse.ArgumentParser(prog="callgauge", description="Run one of the jobs below.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -101,9 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name, and print the start of its table."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, master, path, rows = (options.pop(name) for name in ("job", "master", "save", "show"))
     builder = (
         SparkSession.builder.appName(f"callgauge {job}")
@@ -117,7 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
 
-    table = jobs()[job](spark, **options)
+    table = jobs(modules)[job](spark, **options)
     if path:
         file_format = "json" if path.endswith(".jsonl") else "parquet"
         table.write.save(path, file_format)

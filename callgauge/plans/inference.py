@@ -245,7 +245,9 @@ def plan_generation(
     numbered = with_ranks(linked, ["model"], work_no=["priority", "category", "entry_index", "entry_id"])
     plan = numbered.select(*RESULT_KEY, "category", "priority", "work_no", "depends_on")
 
-    plan.orderBy("model", "work_no").write.partitionBy("model").json(f"{new_version(spark, out_dir)}/plan.jsonl")
+    # Ranking leaves each model's rows in one task or in ordered ranges, so no further shuffle is needed.
+    in_order = plan.sortWithinPartitions("model", "work_no")
+    in_order.write.partitionBy("model").json(f"{new_version(spark, out_dir)}/plan.jsonl")
     return plan
 
 
