@@ -10,7 +10,7 @@ fingerprints can be compared, exploded and joined with Spark's own functions.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -75,3 +75,27 @@ def containment(part: Column, whole: Column) -> Column:
         return F.aggregate(chunks, F.lit(0).cast("long"), lambda total, chunk: total + chunk.bitwiseAND(_LENGTH_MASK))
 
     return F.coalesce(F.try_divide(size(F.array_intersect(part, whole)), size(part)), (part == whole).cast("double"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str, earlier_dir: str | None = None) -> DataFrame:
+    """Fingerprint every document. With the folder of an earlier crawl, also tell how much of it has changed.
+
+    `retained` is the share of the earlier text with the same id that is still there, and `inherited` the share of the
+    present text that was there before. Both are null for a new document, and of several earlier texts with one id,
+    the one with the highest fingerprint counts. Only fingerprints are shuffled.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+
+    now = docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+    if earlier_dir is None:
+        return now
+    before = (
+        spark.read.parquet(f"{earlier_dir}/documents.parquet")
+        .select("doc_id", fingerprint(F.col("text")).alias("earlier"))
+        .groupBy("doc_id")
+        .agg(F.max("earlier").alias("earlier"))
+    )
+    own, earlier = F.col("fingerprint"), F.col("earlier")
+    return now.join(before, "doc_id", "left").select(
+        "doc_id", own, containment(earlier, own).alias("retained"), containment(own, earlier).alias("inherited")
+    )

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from callgauge.llm.fingerprints import _GEARS, containment, fingerprint
+from callgauge.llm.fingerprints import _GEARS, containment, fingerprint, fingerprint_documents
 
 
 def plain_chunks(text, usual):
@@ -48,3 +48,14 @@ def test_containment_weighs_by_length_and_survives_shifts(spark):
 def test_empty_texts_and_tables(spark):
     assert likeness(spark, [(None, ""), ("", "a"), ("a", None), ("a", "a")]) == [1, 0, 0, 1]
     assert likeness(spark, []) == []
+
+
+def test_two_crawls_are_compared_by_id(spark, tmp_path):
+    text = " ".join(map(str, range(1000, 3000)))
+    crawls = {"earlier": [(1, text), (1, text), (2, None)], "later": [(1, text[:5000]), (2, ""), (None, text)]}
+    for name, docs in crawls.items():
+        table = spark.createDataFrame(docs, "doc_id long, text string").withColumn("fingerprint", F.lit("old"))
+        table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    rows = fingerprint_documents(spark, f"{tmp_path}/later", f"{tmp_path}/earlier").collect()
+    shares = {row.doc_id: (row.retained, row.inherited) for row in rows}
+    assert shares == {1: pytest.approx((0.5, 1), abs=0.02), 2: (1, 1), None: (None, None)}
