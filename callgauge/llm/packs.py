@@ -27,9 +27,11 @@ MESSAGES = "pack int, bucket int, entries int, keys binary, facts binary"
 def pack_texts(rows: DataFrame, pack_bytes: int) -> tuple[DataFrame, int]:
     """Deal the distinct rows into packs with about `pack_bytes` of `text`. Returns (pack, rows) and their number.
 
-    Equal rows are merged before the shuffle, so copies do not swell a pack.
+    Equal rows are merged before the shuffle, so copies do not swell a pack. Beyond half a terabyte of text, packs
+    grow with its square root, to 80 MB at 100 TB; otherwise most messages would hold a single hash.
     """
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
+    pack_bytes = max(pack_bytes, 8 * math.isqrt(size))
     count = max(math.ceil(size / pack_bytes), 2 * rows.sparkSession.sparkContext.defaultParallelism)
     pack = F.pmod(F.xxhash64(*rows.columns), F.lit(count)).cast("int")
     return rows.groupBy(pack.alias("pack")).agg(F.collect_set(F.struct(*rows.columns)).alias("rows")), count
