@@ -68,6 +68,10 @@ _OUTLINE = """
     elements array<struct<node: long, parent: int, marks: int, style: long>>,
     blocks array<struct<element: int, text: string, linked: int>>
 """
+
+# A text on this many pages of a site belongs to its template, however many more pages the site has.
+_FULLY_SPREAD = 16
+
 # The figures of so many nodes take about 50 MB.
 _MAX_BROADCAST_NODES = 1_000_000
 
@@ -172,10 +176,11 @@ def _weigh_nodes(outlines: DataFrame) -> DataFrame:
         .agg(
             F.sum("chars").alias("chars"),
             F.sum("unlinked").alias("unlinked"),
-            F.sum(F.col("unlinked") * F.log(uses)).alias("spread"),
+            F.sum(F.col("unlinked") * F.log(F.least(uses, F.lit(_FULLY_SPREAD)))).alias("spread"),
         )
     )
-    own_chars = F.when(F.col("count") > 1, F.col("unlinked") - F.col("spread") / full_entropy).otherwise(F.col("unlinked"))
+    spread_chars = F.col("spread") / F.least(full_entropy, F.log(F.lit(_FULLY_SPREAD + 1)))
+    own_chars = F.col("unlinked") - F.when(F.col("count") > 1, spread_chars).otherwise(0)
     return (
         pages.join(styles, "node")
         .join(texts, "node", "left")

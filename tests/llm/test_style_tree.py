@@ -75,6 +75,13 @@ def test_an_unmarked_box_goes_only_once_other_pages_show_that_it_never_changes(s
     assert alone == f"{among_others}\nDid you like this? Tell your friends about it."
 
 
+def test_an_unmarked_box_that_rotates_among_some_adverts_goes(spark):
+    articles = [f"Title {number}\nThe story of number {number}, which is told on this page alone." for number in range(400)]
+    layout = "<article><h1>{}</h1><div class=x9>Offer {advert} is cheap today.</div><p>{}</p></article>"
+    pages = [("http://a.example/", layout.format(*text.split("\n"), advert=n % 40)) for n, text in enumerate(articles)]
+    assert extract(spark, pages) == articles
+
+
 def test_a_site_of_copies_keeps_its_article(spark):
     pages = [page for name in ("tags", "classes") for page in make_site(name, 1)] * 20
     assert extract(spark, pages) == [text for _, _, text in pages]
