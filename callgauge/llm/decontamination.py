@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.llm.words import NOT_ALPHANUMERIC, Words, text_slices
@@ -30,6 +30,12 @@ _FILTER_BYTES = 1 << 23
 
 def _item_windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """One row per item and window: `item_id`, the `window`'s words, and its `shingles` of `width` words in order."""
+    fields = {
+        "item_id": pa.string(),
+        "window": pa.list_(pa.string()),
+        "width": pa.int32(),
+        "shingles": pa.list_(pa.int64()),
+    }
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,12 +54,6 @@ def _item_windows(items: DataFrame, window_words: int, shingle_words: int) -> Da
                         rows.append((item_id, window, width, hashes[start : start + length - width + 1]))
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
-    fields = {
-        "item_id": pa.string(),
-        "window": pa.list_(pa.string()),
-        "width": pa.int32(),
-        "shingles": pa.list_(pa.int64()),
-    }
     return items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).mapInArrow(
         cut, "item_id string, window array<string>, width int, shingles array<long>"
     )
@@ -170,22 +170,17 @@ def find_contamination(
     )
 
     # In order of their starts, each match adds the words beyond the end of all earlier ones.
-    n_hit = F.aggregate(
-        "matches",
-        F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
-        lambda seen, match: F.struct(
-            (seen["words"] + F.greatest(match["end"] - F.greatest(match["start"], seen["end"]), F.lit(0))).alias(
-                "words"
-            ),
-            F.greatest(match["end"], seen["end"]).alias("end"),
-        ),
-        lambda seen: seen["words"].cast("long"),
-    )
+    def add_match(seen: Column, match: Column) -> Column:
+        end = F.greatest(match["end"], seen["end"])
+        words = seen["words"] + end - F.greatest(match["start"], seen["end"])
+        return F.struct(words.alias("words"), end.alias("end"))
+
+    n_hit = F.aggregate("matches", F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), add_match)["words"]
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return (
         scanned.join(found, "document", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("matches", "item_ids")})
-        .select("document.*", "n_words", n_hit.alias("n_hit"), "matches", "item_ids")
+        .select("document.*", "n_words", n_hit.cast("long").alias("n_hit"), "matches", "item_ids")
         .withColumn("contaminated", contaminated)
     )
 

@@ -9,7 +9,6 @@ of the same size.
 The model is fitted by Spark on a bounded sample and broadcast. Classifying is one scan without a shuffle.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np

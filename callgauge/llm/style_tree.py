@@ -296,7 +296,9 @@ def extract_articles(pages: DataFrame, min_importance: float = 0.45) -> DataFram
         .select(F.xxhash64("nodes").alias("layout"), F.explode("nodes").alias("node"))
         .join(_weigh_nodes(outlines).checkpoint(), "node")
         .groupBy("layout")
-        .agg(F.collect_list(F.struct("node", F.array("presentation", "content", "chars").alias("values"))).alias("tree"))
+        .agg(
+            F.collect_list(F.struct("node", F.array("presentation", "content", "chars").alias("values"))).alias("tree")
+        )
         .checkpoint()
     )
     if (layouts.agg(F.sum(F.size("tree"))).first()[0] or 0) <= _MAX_BROADCAST_NODES:

@@ -9,7 +9,6 @@ Spark counts the features of a bounded sample, picks those that lean towards tox
 to their occurrences. The weights are fitted on that small table. Scoring is one scan without a shuffle.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -237,6 +236,8 @@ def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = fit_toxicity(docs, labels.where(~held_out))
-    return score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
+    return (
+        score_toxicity(docs, model)
+        .withColumns({"held_out": held_out, "predicted": (F.col("score") >= 0.5).cast("int")})
+        .select("doc_id", "held_out", "score", "predicted", "offending")
     )

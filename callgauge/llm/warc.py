@@ -146,7 +146,9 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20, s
             for offset in reversed(targets):
                 targets[offset] = targets.get(targets[offset], targets[offset])
             if targets:
-                yield pa.record_batch({"file": [file] * len(targets), "offset": [*targets], "target": [*targets.values()]})
+                yield pa.record_batch(
+                    {"file": [file] * len(targets), "offset": [*targets], "target": [*targets.values()]}
+                )
 
     links = (
         files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))))

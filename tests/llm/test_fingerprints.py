@@ -23,7 +23,9 @@ def plain_chunks(text, usual):
 
 def likeness(spark, pairs):
     rows = spark.createDataFrame(pairs, "part string, whole string")
-    return [row[0] for row in rows.select(containment(fingerprint(F.col("part")), fingerprint(F.col("whole")))).collect()]
+    return [
+        row[0] for row in rows.select(containment(fingerprint(F.col("part")), fingerprint(F.col("whole")))).collect()
+    ]
 
 
 @pytest.mark.parametrize("usual", [32, 256])
@@ -37,7 +39,9 @@ def test_fingerprints_equal_plain_chunking(spark, corpus, odd_docs, usual):
 
 def test_containment_weighs_by_length_and_survives_shifts(spark):
     text, other = (" ".join(f"{letter}{number * number}" for number in range(600)) for letter in "ab")
-    pairs = [(text, text), (text, "X" + text), (text[1000:3000], other + text), (text, text[: len(text) // 2]), (text, other)]
+    pairs = [
+        (text, text), (text, "X" + text), (text[1000:3000], other + text), (text, text[: len(text) // 2]), (text, other)
+    ]
     shares = likeness(spark, pairs)
     assert shares == pytest.approx([1, 1, 0.95, 0.5, 0], abs=0.05)
     for (part, whole), share in zip(pairs, shares):

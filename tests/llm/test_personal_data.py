@@ -30,7 +30,9 @@ def is_valid(kind, value):
 
 def plain_spans(text):
     kinds = [kind for kind in EXPRESSIONS if text and (kind != "email" or "@" in text)]
-    found = [(*at.span(), kind) for kind in kinds for at in re.finditer(EXPRESSIONS[kind], text) if is_valid(kind, at[0])]
+    found = [
+        (*at.span(), kind) for kind in kinds for at in re.finditer(EXPRESSIONS[kind], text) if is_valid(kind, at[0])
+    ]
     return sorted(found, key=lambda span: span[0])
 
 
@@ -46,7 +48,9 @@ def test_corpus_report_equals_plain_rules_without_running_python(spark, corpus_d
     for doc_id, text in corpus:
         spans = plain_spans(text)
         spelled, counts = [f"{kind}:{start}:{end}" for start, end, kind in spans], Counter(span[2] for span in spans)
-        assert rows[doc_id][1:6] == (*(counts[kind] for kind in EXPRESSIONS), sha256(",".join(spelled).encode()).hexdigest())
+        assert rows[doc_id][1:6] == (
+            *(counts[kind] for kind in EXPRESSIONS), sha256(",".join(spelled).encode()).hexdigest()
+        )
         assert [span for span in rows[doc_id].spans.split(",") if span and "identifier" not in span] == spelled
     assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
 
@@ -55,7 +59,14 @@ def test_rules_on_odd_and_random_texts(spark, odd_docs):
     draw = random.Random(8)
     pieces = [*"0123456789" * 2, *"..  --++@()_a😀\n", "255", "256", "a@b.c", "1.2.3", "4111 1111", "+1 (555)"]
     texts = ["".join(draw.choices(pieces, k=60)) for _ in range(400)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000001.1.1.1", "1 " * 50_000, "a@b" + ".c" * 50_000, "é 1.1.1.1" * 5000]
+    texts += [
+        "a@b.c_d@e.f",
+        "1.2.3.4.5.6.7.8",
+        "0000000000001.1.1.1",
+        "1 " * 50_000,
+        "a@b" + ".c" * 50_000,
+        "é 1.1.1.1" * 5000,
+    ]
     docs = spark.createDataFrame(odd_docs + list(enumerate(texts)) + [(None, "x@y.z"), (3, "1.1.1.1")] * 2, DOCS)
     rows = find_personal_data(docs, rounds=1).collect()
     assert len(rows) == docs.count()

@@ -15,13 +15,15 @@ PAGES = "page_id long, url string, html string"
 
 # One site says what its parts are by tags, one by classes, one by nothing, and one is laid out as a table.
 TEMPLATES = {
-    "tags": """<header><h1>The Daily Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1></header>
-        {body}<aside>{advert}</aside><section id="comments"><article><p>{comment}</p></article></section></article>
-        </main><footer>{advert}</footer>""",
+    "tags": """<header><h1>The Daily Site</h1></header><nav>{links}</nav><main><article>
+        <header><h1>{title}</h1></header>{body}<aside>{advert}</aside>
+        <section id="comments"><article><p>{comment}</p></article></section></article></main>
+        <footer>{advert}</footer>""",
     "classes": """<form id="page"><div class="cookie-notice">We use cookies.</div><div class="layout has-sidebar">
         <div class="post"><h1>{title}</h1><div class="entry">{body}<div class="adBox">{advert}</div></div></div>
-        <div class="sidebar"><p>{advert}</p></div><ol class="comment-list"><li>{comment}<li>{comment}</ol></div></form>""",
-    "nothing": """<div><div>{links}</div><div>Welcome to a site that greets every reader with the same words.</div></div>
+        <div class="sidebar"><p>{advert}</p></div>
+        <ol class="comment-list"><li>{comment}<li>{comment}</ol></div></form>""",
+    "nothing": """<div><div>{links}</div><div>Welcome to a site that greets all with the same words.</div></div>
         <div><div class="k7"><h1>{title}</h1>{body}<div class="q2">Did you like this? Tell your friends about it.</div>
         <ul>{links}</ul></div><div class="z1"><p>{advert}</p></div></div><div>Imprint and small print.</div>""",
     "table": """<title>{title} | Site</title><table><tr><td>{links}<td><h2>{title}</h2>{body}<td>Buy our things today.
@@ -76,7 +78,9 @@ def test_an_unmarked_box_goes_only_once_other_pages_show_that_it_never_changes(s
 
 
 def test_an_unmarked_box_that_rotates_among_some_adverts_goes(spark):
-    articles = [f"Title {number}\nThe story of number {number}, which is told on this page alone." for number in range(400)]
+    articles = [
+        f"Title {number}\nThe story of number {number}, which is told on this page alone." for number in range(400)
+    ]
     layout = "<article><h1>{}</h1><div class=x9>Offer {advert} is cheap today.</div><p>{}</p></article>"
     pages = [("http://a.example/", layout.format(*text.split("\n"), advert=n % 40)) for n, text in enumerate(articles)]
     assert extract(spark, pages) == articles

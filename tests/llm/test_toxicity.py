@@ -22,7 +22,9 @@ def model(spark):
             draw.choice(sentences)[3] = draw.choice(INSULTS)
         docs.append((doc_id, " ".join(" ".join(words) + "." for words in sentences)))
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in docs] + [(0, 0), (1, None), (None, 1), (400, 1), (999, 1)]
-    return fit_toxicity(spark.createDataFrame([*docs, *docs[:9], (400, None)], DOCS), spark.createDataFrame(labels, LABELS))
+    return fit_toxicity(
+        spark.createDataFrame([*docs, *docs[:9], (400, None)], DOCS), spark.createDataFrame(labels, LABELS)
+    )
 
 
 def test_held_out_documents_are_recognised_and_their_labels_are_not_read(spark, corpus_dir, tmp_path):
