@@ -13,7 +13,15 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, LIST, equality_key, kind_of, parse_strictly, string_at
+from callgauge.functions.json_values import (
+    ALLOW_DUPLICATE_KEYS,
+    DICT,
+    LIST,
+    equality_key,
+    kind_of,
+    parse_strictly,
+    string_at,
+)
 from callgauge.plans.decoding import decode_replies, java_literal_json, js_literal_json, match_results
 from callgauge.plans.testset import AGENTIC, CONVERSATIONAL, list_entries
 from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS

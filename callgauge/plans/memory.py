@@ -184,7 +184,9 @@ def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> Data
     if few_stores := groups_fit_a_task(busy):
         busy = F.broadcast(busy)
     quiet_steps = _continue_from(steps.join(busy, STORE, "left_anti"), snapshot.join(busy, STORE, "left_anti"))
-    busy_steps = _continue_from(steps.join(busy, STORE, "left_semi"), snapshot.join(busy, STORE, "left_semi"), few_stores)
+    busy_steps = _continue_from(
+        steps.join(busy, STORE, "left_semi"), snapshot.join(busy, STORE, "left_semi"), few_stores
+    )
     return _replay_in_order(quiet_steps).unionByName(_replay_in_legs(busy_steps, leg_steps))
 
 

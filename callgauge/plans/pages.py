@@ -157,7 +157,10 @@ def page_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("mark", mark)
         .withColumn("block", F.concat_ws("", after_list, block))
         .groupBy("page_id", "url")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "block")))["block"].alias("blocks"), F.max("place").alias("last"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "block")))["block"].alias("blocks"),
+            F.max("place").alias("last"),
+        )
         .withColumn("blocks", _decoded("blocks"))
         .select("page_id", "url", F.when(F.col("last").isNotNull(), joined).alias("markdown"))
     )

@@ -151,7 +151,9 @@ def _join_on_rare_tokens(questions: DataFrame, postings: DataFrame, bounds: Data
         )
     )
     best_first = Window.partitionBy("question_id").orderBy(F.desc("score"))
-    last_place = F.nth_value("score", count).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    last_place = F.nth_value("score", count).over(
+        best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     in_running = (F.col("assured") > F.col("gain")) & (F.col("score") + F.col("gain") >= F.col("assured"))
     leading = (
         asked.where(is_rare)

@@ -98,7 +98,9 @@ def _numbered_lines(spark: SparkSession, source_dir: str, file_pattern: str) ->
             "value",
             steps.alias("steps"),
             F.col("_metadata.file_modification_time").alias("modified"),
-            F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.struct(
+                "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+            ).alias("place"),
         )
         .where(F.try_element_at("steps", F.lit(-1)).rlike(file_pattern))
         .withColumns({"file": F.array_join("steps", "/"), "is_broken": parse_strictly("value", DICT).isNull()})
@@ -132,13 +134,17 @@ def import_test_set(spark: SparkSession, source_dir: str, data_dir: str) -> Data
     )
     kind = F.when(folder == TOOLKIT_FOLDER, "tool").when(folder == ANSWER_FOLDER, "answer").otherwise("case")
     lines = lines.withColumns({"kind": kind, "source": source}).where(F.col("source").isNotNull())
-    lines.where(F.col("is_broken")).select("file", "position", "value").write.json(f"{data_dir}/test_set_quarantine.jsonl")
+    unreadable = lines.where(F.col("is_broken")).select("file", "position", "value")
+    unreadable.write.json(f"{data_dir}/test_set_quarantine.jsonl")
     lengths = lines.groupBy("source").pivot("kind", ["case", "answer"]).count()
     uneven = lengths.where(F.col("answer") != F.coalesce("case", F.lit(0)))
     uneven.write.json(f"{data_dir}/uneven_answers.jsonl")
 
     tools = lines.where(F.col("kind") == "tool").withColumns(
-        {"status": F.when(F.col("is_broken"), "broken").otherwise("ok"), "name": string_at(parse_strictly("value"), "$.name")}
+        {
+            "status": F.when(F.col("is_broken"), "broken").otherwise("ok"),
+            "name": string_at(parse_strictly("value"), "$.name"),
+        }
     )
     tools.where(~F.col("is_broken")).select(
         F.col("source").alias("class_name"), F.col("position").cast("int").alias("line_no"), F.col("value").alias("doc")
@@ -222,7 +228,9 @@ def _turn_log(raw: Column) -> Column:
         return F.flatten(F.array_compact(F.transform(lists, lambda listed: F.from_json(listed, LOGGED_MESSAGES))))
 
     def tool_state(message: Column) -> Column:
-        member = F.concat(_member_json("class_name", message), F.lit(":"), F.nvl(_member_json("content", message), F.lit("null")))
+        member = F.concat(
+            _member_json("class_name", message), F.lit(":"), F.nvl(_member_json("content", message), F.lit("null"))
+        )
         return F.when(F.get_json_object(message, "$.role") == "state_info", member)
 
     def read_item(item: Column) -> Column:
@@ -353,7 +361,9 @@ def import_api_benchmark(spark: SparkSession, source_dir: str, data_dir: str) ->
     question_no = F.try_variant_get("fields", "$.question_id", "bigint").alias("question_no")
 
     apis = records.where(kind == "apis").select(
-        F.col("number").alias("api_id"), "hub", "line", F.col("value").alias("record"), string_at("fields", "$.api_call").alias("call")
+        F.col("number").alias("api_id"), "hub", "line", F.col("value").alias("record"), string_at(
+            "fields", "$.api_call"
+        ).alias("call")
     )
     targets = apis.groupBy("hub", "call").agg(F.min("api_id").alias("api_id"), F.min("line").alias("target_line"))
     texts = (
@@ -402,7 +412,9 @@ def import_api_benchmark(spark: SparkSession, source_dir: str, data_dir: str) ->
         .join(questions.drop("hub", "api_id"), "question_id")
         .join(apis.select("api_id", F.col("line").alias("match_line")), "api_id", "left")
         .withColumns({"response_id": F.coalesce("answer_id", "response_id"), "question": F.col("text")})
-        .select("response_id", "model", "hub", "question_no", "question", "domain", "target_line", "match_line", "outcome")
+        .select(
+            "response_id", "model", "hub", "question_no", "question", "domain", "target_line", "match_line", "outcome"
+        )
     )
 
 

@@ -77,7 +77,9 @@ def test_cases_and_results_can_be_scored_after_import(spark, make_data, put):
 
 
 def test_broken_lines_keep_their_places_however_a_file_is_split(spark, make_data, put, limit_task_rows):
-    lines = [{"id": f"multi_turn_base_{n}", "question": QUESTION, "involved_classes": ["Box", "?", "Box"]} for n in range(5)]
+    lines = [
+        {"id": f"multi_turn_base_{n}", "question": QUESTION, "involved_classes": ["Box", "?", "Box"]} for n in range(5)
+    ]
     source = put("set/suite_v4_multi_turn_base.json", lines[0], '{"id": "cu', *lines[2:])
     answers = [{"ground_truth": {"b": 2.0, "a": "é"}}, {"ground_truth": 1}, "[]", {"ground_truth": None}]
     put("set/possible_answer/suite_v4_multi_turn_base.json", *answers)
@@ -115,13 +117,20 @@ def test_raw_conversation_logs_are_judged(spark, make_data, put, out):
 
     def step(*calls):
         decoded = {"role": "handler_log", "content": "Decoded.", "model_response_decoded": calls}
-        return [{"role": "assistant", "content": [{"f": "{}"}]}, decoded, *({"role": "tool", "content": "done"} for _ in calls)]
+        return [
+            {"role": "assistant", "content": [{"f": "{}"}]},
+            decoded,
+            *({"role": "tool", "content": "done"} for _ in calls),
+        ]
 
     asked = {"begin_of_turn_query": QUESTION[0]}
-    truth = [state(0), [asked, {"role": "assistant", "content": "fill()"}, {"role": "tool", "content": "done"}], state(2)]
+    truth = [
+        state(0), [asked, {"role": "assistant", "content": "fill()"}, {"role": "tool", "content": "done"}], state(2)
+    ]
     expected = put("truth/base.json", {"id": "multi_turn_base_0", "ground_truth_log": truth}, "{cut")
     steps = asked | {"step_10": step("shut()"), "step_2": step("open()", "fill()"), "step_11": step()}
-    for name, log in {"right": [state(0), steps, state(2.0)], "wrong": [steps, state(3)], "mute": [state(0), asked]}.items():
+    logs = {"right": [state(0), steps, state(2.0)], "wrong": [steps, state(3)], "mute": [state(0), asked]}
+    for name, log in logs.items():
         lines = ({"id": f"multi_turn_base_{n}", "result": [["x"]], "inference_log": log} for n in range(2))
         results = put(f"runs/{name}/multi_turn/suite_v4_multi_turn_base_result.json", *lines)
     data = make_data(

@@ -129,7 +129,9 @@ def test_compared_pairs_grow_slower_than_all_pairs_in_few_dimensions(spark, monk
         points = np.random.default_rng(size).normal(size=(100 + size, 3))
         points /= np.linalg.norm(points, axis=1)[:, None]
         probes, members = (
-            small_table(spark, [("s", n, points[n].tolist()) for n in ids], "space string, id long, vector array<double>")
+            small_table(
+                spark, [("s", n, points[n].tolist()) for n in ids], "space string, id long, vector array<double>"
+            )
             for ids in (range(100), range(100, len(points)))
         )
         expected = [

@@ -45,14 +45,18 @@ def test_rank_users(spark, votes):
 
 def test_run_health(spark, make_data):
     runs = [(0, "a", False), (30, "a", None), (31, "a", True), (45, None, False), (50, None, True), (60, "a", True)]
-    rows = [{"run_id": minute, "ts": at(minute), "agent": name, "is_success": success} for minute, name, success in runs]
+    rows = [
+        {"run_id": minute, "ts": at(minute), "agent": name, "is_success": success} for minute, name, success in runs
+    ]
     found = arena.run_health(spark, make_data(agent_runs=rows + rows[:1]).path)
     assert_same(found, [("a", 4, 2, 1, 2, 0, 75.0), ("Unknown Agent", 2, 1, 2, 2, 1, 75.0)])
 
 
 def test_list_results(spark, make_data):
     entries = ["parallel_1", "parallel_1", "parallel_2", "live_simple_3-0-0"]
-    writes = [write("m", entry_id, "", minutes) for minutes, entry_id in enumerate(entries)] + [write("n", "x_1", "", 9)]
+    writes = [
+        write("m", entry_id, "", minutes) for minutes, entry_id in enumerate(entries)
+    ] + [write("n", "x_1", "", 9)]
     found = inference.list_results(spark, make_data(model_results=writes).path)
     assert_same(found, [("m", 3, 2, at(0), at(3)), ("n", 1, 1, at(9), at(9))])
 

@@ -101,7 +101,9 @@ def test_a_batch_does_not_open_the_history_of_other_keys_and_hours(spark, make_d
         data.add_file(log, [made_up_batch(day)[log]])
         job(spark, data.path, out)
 
-    first_files = {path: path.read_bytes() for name in histories for path in Path(out).glob(f"v{0:010}-*/{name}/part-*")}
+    first_files = {
+        path: path.read_bytes() for name in histories for path in Path(out).glob(f"v{0:010}-*/{name}/part-*")
+    }
     for path in first_files:
         path.write_text("deliberately unreadable")
     data.add_file(log, [made_up_batch(last)[log]])
