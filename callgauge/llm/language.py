@@ -86,6 +86,7 @@ def fit_languages(
 
     At most `max_train_docs` whole texts per language are used, drawn by a hash of the text. Equal texts count once.
     Rows without a language or without a letter teach nothing; if there are no others, the model has no languages.
+    The model must fit every executor, so all languages together may have at most 2,048 centroids.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()

@@ -13,7 +13,8 @@ pass every one of these filters.
 4. Large neighbourhoods are dealt into blocks that all hold the pivot, which connects a crowd of near copies in
    linear time. Whatever stays outside the largest class is then compared with all blocks, so no link is lost.
 
-Shingles are compared by their 64-bit hashes.
+That is how `group_similar` finds the classes. `similar_pairs` skips nothing and lists every link between different
+texts. Shingles are compared by their 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -102,46 +103,79 @@ def _ranked_sets(docs: DataFrame, width: int, threshold: Fraction, pack_bytes: i
     )
 
 
-def _link_tiles(places: DataFrame, sets: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
-    """Join the texts within each `tile`. Returns links (`high`, `low`) between the `label`s that prove connected."""
+def _neighbourhoods(sets: DataFrame, threshold: Fraction, block_texts: int) -> DataFrame:
+    """Each text once for every `pivot` of its prefix shingles, with the share of a block that it takes as `weight`."""
+    # Sizes are banded by powers of two, and a pair meets in the band of its smaller set.
+    smallest_partner = F.greatest(F.floor(F.col("n_shingles") * float(threshold)), F.lit(1))
+    bands = F.sequence(F.floor(F.log2(smallest_partner)), F.floor(F.log2("n_shingles")))
+    weight = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_texts
+    postings = sets.withColumn("band", F.explode(bands)).select(
+        F.explode(F.slice("shared", 1, F.col("reach"))).alias("shingle"),
+        "band",
+        "text_id",
+        "commonness",
+        weight.alias("weight"),
+    )
+    # Among near copies, the text with the most common shingles is the one closest to their original.
+    pivots = (
+        postings.groupBy("shingle", "band")
+        .agg(F.max(F.struct("commonness", "text_id"))["text_id"].alias("pivot"), F.count("*").alias("texts"))
+        .where(F.col("texts") > 1)
+        .drop("texts")
+        .checkpoint()
+    )
+    return postings.join(pivots, ["shingle", "band"]).select("pivot", "text_id", "weight").distinct()
+
 
-    def link(tile: pa.Table) -> pa.Table:
-        given, sizes, reach = (tile[name].to_numpy() for name in ("label", "n_shingles", "reach"))
-        shared = tile["shared"].combine_chunks()
+class _Tile:
+    """The texts that meet in a task, with their prefixes under every order."""
+
+    def __init__(self, texts: pa.Table, threshold: Fraction, orders: int):
+        self.threshold, self.sizes = threshold, texts["n_shingles"].to_numpy()
+        shared, reach = texts["shared"].combine_chunks(), texts["reach"].to_numpy()
         lengths = shared.value_lengths().to_numpy()
         # One row of shingle numbers per text; 0 fills up the rows.
         shingles, numbers = np.unique(shared.flatten().to_numpy().view(np.uint64), return_inverse=True)
-        rows = np.zeros((len(tile), lengths.max()), np.int32)
-        rows[np.arange(lengths.max()) < lengths[:, None]] = numbers + 1
+        self.rows = np.zeros((len(texts), lengths.max()), np.int32)
+        self.rows[np.arange(lengths.max()) < lengths[:, None]] = numbers + 1
+        self.marks = np.zeros(len(shingles) + 1, bool)
 
+        # The rows come in order of rarity. The further orders are random, but the same in every tile.
         in_prefix = np.arange(reach.max()) < reach[:, None]
-        prefixes = [rows[:, : reach.max()] * in_prefix]
+        self.prefixes = [self.rows[:, : reach.max()] * in_prefix]
         for order in range(1, orders):
             ranks = np.append(~np.uint64(0), scramble(shingles + np.uint64(order)))
-            prefixes.append(np.take_along_axis(rows, np.argsort(ranks[rows])[:, : reach.max()], axis=1) * in_prefix)
+            leading = np.argsort(ranks[self.rows])[:, : reach.max()]
+            self.prefixes.append(np.take_along_axis(self.rows, leading, axis=1) * in_prefix)
+
+    def _in_common(self, table: np.ndarray, text: int, others: np.ndarray) -> np.ndarray:
+        self.marks[table[text]] = table[text] > 0
+        counts = self.marks[table[others]].sum(axis=1)
+        self.marks[table[text]] = False
+        return counts
+
+    def links(self, text: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the `others` that reach the threshold with a text, and their similarities."""
+        (above, below), sizes, size = self.threshold.as_integer_ratio(), self.sizes, self.sizes[text]
+        others = others[below * np.minimum(sizes[others], size) >= above * np.maximum(sizes[others], size)]
+        for prefixes in self.prefixes:
+            others = others[self._in_common(prefixes, text, others) > 0]
+        overlap = self._in_common(self.rows, text, others)
+        union = size + sizes[others] - overlap
+        is_linked = below * overlap >= above * union
+        return others[is_linked], (overlap / union)[is_linked]
 
-        marks = np.zeros(len(shingles) + 1, bool)
 
-        def in_common(table: np.ndarray, text: int, others: np.ndarray) -> np.ndarray:
-            marks[table[text]] = table[text] > 0
-            counts = marks[table[others]].sum(axis=1)
-            marks[table[text]] = False
-            return counts
+def _link_tiles(places: DataFrame, sets: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
+    """Join the texts within each `tile`. Returns links (`high`, `low`) between the `label`s that prove connected."""
 
-        above, below = threshold.as_integer_ratio()
+    def link(texts: pa.Table) -> pa.Table:
+        tile, given = _Tile(texts, threshold, orders), texts["label"].to_numpy()
         labels = given.copy()
-        for text in range(len(tile) - 1):
-            others = text + 1 + np.flatnonzero(labels[text + 1 :] != labels[text])
-            if len(others) == 0:
-                continue
-            smaller, larger = np.minimum(sizes[others], sizes[text]), np.maximum(sizes[others], sizes[text])
-            others = others[below * smaller >= above * larger]
-            for prefix in prefixes:
-                others = others[in_common(prefix, text, others) > 0]
-            overlap = in_common(rows, text, others)
-            linked = others[below * overlap >= above * (sizes[text] + sizes[others] - overlap)]
-            if len(linked):
-                merged = labels[np.append(linked, text)]
+        for text in range(len(texts) - 1):
+            unconnected = text + 1 + np.flatnonzero(labels[text + 1 :] != labels[text])
+            if len(unconnected):
+                merged = labels[np.append(tile.links(text, unconnected)[0], text)]
                 labels[np.isin(labels, merged)] = merged.min()
         high, first = np.unique(given[labels != given], return_index=True)
         return pa.table({"high": high, "low": labels[labels != given][first]})
@@ -180,26 +214,7 @@ def _connect(links: DataFrame) -> DataFrame:
 
 def _join_sets(sets: DataFrame, threshold: Fraction, orders: int, block_texts: int) -> DataFrame:
     """Link every text (`high`) that is not the lowest of its class to the one that is (`low`)."""
-    # Sizes are banded by powers of two, and a pair meets in the band of its smaller set.
-    smallest_partner = F.greatest(F.floor(F.col("n_shingles") * float(threshold)), F.lit(1))
-    bands = F.sequence(F.floor(F.log2(smallest_partner)), F.floor(F.log2("n_shingles")))
-    weight = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_texts
-    postings = sets.withColumn("band", F.explode(bands)).select(
-        F.explode(F.slice("shared", 1, F.col("reach"))).alias("shingle"),
-        "band",
-        "text_id",
-        "commonness",
-        weight.alias("weight"),
-    )
-    # Among near copies, the text with the most common shingles is the one closest to their original.
-    pivots = (
-        postings.groupBy("shingle", "band")
-        .agg(F.max(F.struct("commonness", "text_id"))["text_id"].alias("pivot"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
-        .drop("texts")
-        .checkpoint()
-    )
-    members = postings.join(pivots, ["shingle", "band"]).select("pivot", "text_id", "weight").distinct().checkpoint()
+    members = _neighbourhoods(sets, threshold, block_texts).checkpoint()
     sizes = members.groupBy("pivot").agg(F.ceil(2 * F.sum("weight")).alias("blocks")).checkpoint()
 
     # Every text goes to two blocks, which ties the blocks together even if the pivot links with nothing.
@@ -298,6 +313,61 @@ def group_similar(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    orders: int = 3,
+    block_texts: int = 128,
+    pack_bytes: int = PACK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts, and which documents share a text. For classes use `group_similar`.
+
+    The first table has `doc_id`, `other_id` and their `jaccard` similarity, once per pair. Equal texts appear in it
+    under their smallest id, which the second table gives as the `representative` of every `doc_id`. A crowd of n
+    near copies has up to n (n - 1) / 2 links, and they are all listed. Odd rows count as in `group_similar`.
+    """
+    if not 0 < threshold <= 1 or min(shingle_words, orders, block_texts) < 1:
+        raise ValueError("threshold must lie in (0, 1], and shingle_words, orders and block_texts be at least 1")
+    ensure_checkpoint_dir(docs.sparkSession)
+    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
+
+    sets = _ranked_sets(docs, shingle_words, exact_threshold, pack_bytes).where(F.col("reach") > 0).checkpoint()
+    members = _neighbourhoods(sets, exact_threshold, block_texts).checkpoint()
+    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight")).alias("blocks")).checkpoint()
+
+    def list_links(key: tuple, texts: pa.Table) -> pa.Table:
+        tile, blocks, found = _Tile(texts, exact_threshold, orders), texts["block"].to_numpy(), []
+        for text in range(len(texts)):
+            # Two texts of one block are compared only where that block meets itself.
+            others = text + 1 + np.flatnonzero((blocks[text + 1 :] != blocks[text]) | (key[1] == key[2]))
+            linked, similarities = tile.links(text, others)
+            found.append((np.full(len(linked), text), linked, similarities))
+        ones, others, similarities = map(np.concatenate, zip(*found))
+        digests = texts["text_sha256"]
+        return pa.table({"one": digests.take(ones), "other": digests.take(others), "jaccard": similarities})
+
+    links = (
+        members.join(sizes, "pivot")
+        .withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks"))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(sets, "text_id")
+        .groupBy("pivot", F.least("block", "met"), F.greatest("block", "met"))
+        .applyInArrow(list_links, "one binary, other binary, jaccard double")
+        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"), "jaccard")
+        .distinct()
+    )
+    rows = docs.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_sha256"))
+    firsts = rows.groupBy("text_sha256").agg(F.min("doc_id").alias("representative")).checkpoint()
+    ids = F.array_sort(F.array("one_id", "other_id"))
+    pairs = (
+        links.join(firsts.toDF("one", "one_id"), "one")
+        .join(firsts.toDF("other", "other_id"), "other")
+        .select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
+    )
+    return pairs, rows.join(firsts, "text_sha256").select("doc_id", "representative")
+
+
 def near_duplicate_classes(
     spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.85
 ) -> DataFrame:

@@ -122,8 +122,9 @@ def fit_toxicity(
     The whole texts of at most `max_train_docs` labelled ids are used, drawn by a hash of the id. `n_features` words
     and stems enter the fit, and `penalty` drives the weights of the needless ones to 0.
 
-    Null ids and null labels are left out, an id with several labels is toxic if one says so, and repeated rows
-    count once. Without a toxic example the model scores everything close to 0.
+    Null ids and null labels are left out. An id with several labels is toxic if one says so, and of several texts
+    under one id the last in sort order is used. Equal texts count once. Without a toxic example the model scores
+    everything close to 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     drawn = (
@@ -137,6 +138,8 @@ def fit_toxicity(
     sample = (
         docs.select("doc_id", F.col("text").cast("string"))
         .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.bool_or("toxic").alias("toxic"))
         .checkpoint()
