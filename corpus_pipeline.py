@@ -38,8 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return (
         docs.select(*DOCUMENT_COLUMNS, F.struct("doc_id", digest.alias("text_sha256")).alias("document"))
         .dropDuplicates(["document"])
-        .join(copies.distinct().withColumn("is_copy", F.lit(True)), "document", "left")
-        .where(F.col("is_copy").isNull())
+        .join(copies.distinct(), "document", "left_anti")
         .select(DOCUMENT_COLUMNS)
     )
 
