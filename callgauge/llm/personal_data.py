@@ -211,10 +211,12 @@ def find_personal_data(
         .checkpoint()
     )
 
-    rows = docs.drop("spans").alias("rows")
-    document = F.struct("rows.doc_id", F.xxhash64("rows.text").alias("text_hash"))
-    return rows.join(found.alias("found"), document == F.col("found.document"), "left").select(
-        "rows.*", F.coalesce("found.spans", F.array()).alias("spans")
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return (
+        docs.drop("spans")
+        .select(F.struct("*").alias("row"), document.alias("document"))
+        .join(found, "document", "left")
+        .select("row.*", F.coalesce("spans", F.array()).alias("spans"))
     )
 
 
