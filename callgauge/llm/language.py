@@ -9,6 +9,7 @@ of the same size.
 The model is fitted by Spark on a bounded sample and broadcast. Classifying is one scan without a shuffle.
 """
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 3
 _GRAM_BITS = 16
 _DIMENSIONS = 1 << _GRAM_BITS
+# Addresses, numbers and codes, which look the same in every language.
+_CODES = re.compile(r"(?<![!-~])[!-/:-?A-~]*+[0-9@][!-~]*+")
 # A centroid takes 256 KB, so the model is at most 512 MB.
 _MAX_CENTROIDS = 2048
 
@@ -38,12 +41,21 @@ class LanguageModel(NamedTuple):
     cosines: dict[str, list[float]]
 
 
+def _prose(text: bytes) -> str:
+    """A text in lower case and without its codes, unless those hold its only letters."""
+    whole = text.decode(errors="replace").lower()
+    if len(text.translate(None, b"0123456789@")) == len(text):
+        return whole
+    rest = _CODES.sub(" ", whole)
+    return rest if any(map(str.isalpha, rest)) else whole
+
+
 def _count_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How many distinct n-grams each text has, and then these n-grams and their counts, text after text.
 
     Anything but a letter is read as a space, and an n-gram may have spaces only at its ends, beside a letter.
     """
-    padded = [f" {text.decode(errors='replace').lower()} " for text in texts]
+    padded = [f" {_prose(text)} " for text in texts]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<U1")
     is_letter = np.strings.isalpha(characters)
     codes = characters.view(np.uint32) * is_letter + np.uint32(1)
