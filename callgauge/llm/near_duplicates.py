@@ -109,22 +109,34 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction, block_texts: int) -> D
     smallest_partner = F.greatest(F.floor(F.col("n_shingles") * float(threshold)), F.lit(1))
     bands = F.sequence(F.floor(F.log2(smallest_partner)), F.floor(F.log2("n_shingles")))
     weight = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_texts
+    # The larger a partner, the more shingles must be in common, and a text has only so many that others have too.
+    largest_partner = F.size("shared") * float(1 + 1 / threshold) - F.col("n_shingles")
     postings = sets.withColumn("band", F.explode(bands)).select(
         F.explode(F.slice("shared", 1, F.col("reach"))).alias("shingle"),
         "band",
         "text_id",
         "commonness",
-        weight.alias("weight"),
+        "n_shingles",
+        F.ceil(largest_partner).alias("largest_partner"),
     )
     # Among near copies, the text with the most common shingles is the one closest to their original.
     pivots = (
         postings.groupBy("shingle", "band")
-        .agg(F.max(F.struct("commonness", "text_id"))["text_id"].alias("pivot"), F.count("*").alias("texts"))
+        .agg(
+            F.max(F.struct("commonness", "text_id"))["text_id"].alias("pivot"),
+            F.min("n_shingles").alias("smallest"),
+            F.count("*").alias("texts"),
+        )
         .where(F.col("texts") > 1)
         .drop("texts")
         .checkpoint()
     )
-    return postings.join(pivots, ["shingle", "band"]).select("pivot", "text_id", "weight").distinct()
+    return (
+        postings.join(pivots, ["shingle", "band"])
+        .where(F.col("largest_partner") >= F.col("smallest"))
+        .select("pivot", "text_id", weight.alias("weight"))
+        .distinct()
+    )
 
 
 class _Tile:
@@ -228,7 +240,7 @@ def _join_sets(sets: DataFrame, threshold: Fraction, orders: int, block_texts: i
     )
     classes = _connect(_link_tiles(places, sets, threshold, orders))
 
-    divided = sizes.where(F.col("blocks") > 1).select("pivot")
+    divided = sizes.where(F.col("blocks") > 1).select("pivot").checkpoint()
     if divided.isEmpty():
         return classes
     labelled = (
