@@ -10,8 +10,8 @@ the job how this corpus introduces personal data, so that it also finds identifi
    seeds one step further, and the decay stops it from drifting.
 3. A mention within an accepted pattern is personal data of the kind `identifier`.
 
-Only mentions are shuffled. Values count once however often they are copied, so no group of copies can teach a
-pattern or swell a task.
+Learning shuffles only mentions. Values count once however often they are copied, so no group of copies can
+teach a pattern or swell a task.
 """
 
 from collections.abc import Callable
@@ -36,6 +36,9 @@ _INNER = r"[\p{L}\p{N}._@/+-]"
 _IDENTIFIER = rf"(?<!{_INNER})(?=[\p{{L}}._/+-]*+[0-9@]){_INNER}{{5,}}[\p{{L}}\p{{N}}]"
 _CONTEXT_CHARS = 60
 
+# Up to so many spans, about 50 MB, are broadcast to their documents. Beyond that the documents are shuffled.
+_MAX_BROADCAST_SPANS = 400_000
+
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of an array of non-negative integers. Each step doubles how far an item looks back."""
@@ -210,6 +213,8 @@ def find_personal_data(
         .agg(F.transform(F.sort_array(F.collect_set(sortable)), lambda span: span.dropFields("rank")).alias("spans"))
         .checkpoint()
     )
+    if (found.agg(F.sum(F.size("spans"))).first()[0] or 0) <= _MAX_BROADCAST_SPANS:
+        found = F.broadcast(found)
 
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     return (

@@ -16,6 +16,9 @@ from callgauge.sources.folders import new_version
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# A list of documents to drop is broadcast up to this length, about 50 MB. Beyond it the texts are shuffled.
+MAX_BROADCAST_DOCUMENTS = 500_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop the texts that are close to none of them.
@@ -31,16 +34,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows with the same id and text, one stays. Texts without words are like no other, and stay.
     """
-    classes = group_similar(docs, shingle_words=5, threshold=0.8)
     # A struct compares null ids as equal.
-    copies = classes.where(~F.col("is_first")).select(F.struct("doc_id", "text_sha256").alias("document"))
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    return (
-        docs.select(*DOCUMENT_COLUMNS, F.struct("doc_id", digest.alias("text_sha256")).alias("document"))
-        .dropDuplicates(["document"])
-        .join(copies.distinct(), "document", "left_anti")
-        .select(DOCUMENT_COLUMNS)
+    surplus = (
+        group_similar(docs, shingle_words=5, threshold=0.8)
+        .groupBy(F.struct("doc_id", "text_sha256").alias("document"), "is_first")
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
+        .checkpoint()
     )
+    n_surplus, has_repeated_rows = surplus.agg(F.count("*"), F.bool_or("is_first")).first()
+    copies = surplus.where(~F.col("is_first"))
+    if n_surplus <= MAX_BROADCAST_DOCUMENTS:
+        copies = F.broadcast(copies)
+
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_sha256")
+    kept = docs.withColumn("document", F.struct("doc_id", digest)).join(copies, "document", "left_anti")
+    if has_repeated_rows:
+        kept = kept.dropDuplicates(["document"])
+    return kept.select(DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +60,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Each row is judged by its own text; null and empty texts stay.
     """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    contaminated = find_contamination(docs, items).where(F.col("contaminated"))
+    contaminated = (
+        find_contamination(docs, items)
+        .where(F.col("contaminated"))
+        .select(F.struct("doc_id", "text_hash").alias("document"))
+        .checkpoint()
+    )
+    if contaminated.count() <= MAX_BROADCAST_DOCUMENTS:
+        contaminated = F.broadcast(contaminated)
     return (
-        docs.select(*DOCUMENT_COLUMNS, F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"))
-        .join(contaminated.select(F.struct("doc_id", "text_hash").alias("document")), "document", "left_anti")
+        docs.withColumn("document", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        .join(contaminated, "document", "left_anti")
         .select(DOCUMENT_COLUMNS)
     )
 

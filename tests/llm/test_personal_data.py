@@ -7,6 +7,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from callgauge.llm import personal_data
 from callgauge.llm.personal_data import find_personal_data, mask_spans, personal_data_report
 
 DOCS = "doc_id long, text string"
@@ -55,7 +56,8 @@ def test_corpus_report_equals_plain_rules_without_running_python(spark, corpus_d
     assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rules_on_odd_and_random_texts(spark, odd_docs):
+def test_rules_on_odd_and_random_texts(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(personal_data, "_MAX_BROADCAST_SPANS", 0)
     draw = random.Random(8)
     pieces = [*"0123456789" * 2, *"..  --++@()_a😀\n", "255", "256", "a@b.c", "1.2.3", "4111 1111", "+1 (555)"]
     texts = ["".join(draw.choices(pieces, k=60)) for _ in range(400)]
