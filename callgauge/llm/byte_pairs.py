@@ -6,17 +6,18 @@ spell a text in tokens, the one that merging gives is the only one whose neighbo
 encoder never merges: it takes the longest token that is compatible with the one before, and backs up from dead
 ends. No position is entered twice, so the time is linear, even in a word of a million letters.
 
-Tokens are found by an Aho-Corasick automaton. It matches characters, so bytes are read as Latin-1, which has one
-character per byte. Every row is handled where it is read; only the vocabulary is sent to the executors.
+Longest matches come from the trie of a pyahocorasick automaton. It matches characters, so bytes are read as Latin-1,
+which has one character per byte. Every row is handled where it is read; only the vocabulary is sent to the executors.
 """
 
 import base64
 import math
 import os
-from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache, partial
 from hashlib import sha256
+from itertools import count
 
 import ahocorasick
 import numpy as np
@@ -32,8 +33,11 @@ from callgauge.llm.words import text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# How many pieces, and how many pairs of tokens, a task remembers.
-_MEMO_ENTRIES = 1 << 18
+# How many pairs of tokens a task remembers, and how much text shares one list of distinct pieces.
+_MEMO_PAIRS = 1 << 17
+_SLICE_BYTES = 4 << 20
+# With fewer pieces than this, a step for all of them at once costs more than it saves.
+_FEW_PIECES = 32
 _MAX_VOCABULARY_BYTES = 64 << 20
 
 
@@ -65,53 +69,137 @@ def _halves(ranks: dict[str, int]) -> dict[str, tuple[str, str]]:
     return halves
 
 
-def _piece_encoder(
-    ranks: dict[str, int], halves: dict[str, tuple[str, str]], automaton: ahocorasick.Automaton
-) -> Callable[[str], bytes]:
-    """A function from one match of the split pattern to its ids, packed as 32-bit integers."""
-
-    @lru_cache(_MEMO_ENTRIES)
-    def compatible(left: str, right: str) -> bool:
-        # Undo the merges along the seam, latest first. At no time may a merge across it have been due, which is so
-        # if it ranks before the merges that took the two tokens away. Of equal ranks the leftmost goes first.
-        left_taken = right_taken = math.inf
-        while True:
-            across = ranks.get(left + right, math.inf)
-            if across < left_taken and across <= right_taken:
-                return False
-            left_made = ranks[left] if len(left) > 1 else -1
-            right_made = ranks[right] if len(right) > 1 else -1
-            if left_made > right_made:
-                left, left_taken = halves[left][1], left_made
-            elif right_made >= 0:
-                right, right_taken = halves[right][0], right_made
-            else:
-                return True
-
-    @lru_cache(_MEMO_ENTRIES)
-    def encode_piece(piece: str) -> bytes:
-        piece = piece.encode().decode("latin-1")
-        if piece in ranks:
-            return array("i", [ranks[piece]]).tobytes()
-
-        # Bit n of a position is set while the token of n bytes that starts there is still to be tried.
-        untried = [0] * len(piece)
-        for last, length in automaton.iter(piece):
-            untried[last + 1 - length] |= 1 << length
-        tokens, position = [], 0
-        while position < len(piece):
-            if not untried[position]:
-                position -= len(tokens.pop())
-                continue
-            length = untried[position].bit_length() - 1
-            untried[position] ^= 1 << length
-            token = piece[position : position + length]
-            if not tokens or compatible(tokens[-1], token):
-                tokens.append(token)
-                position += length
-        return array("i", [ranks[token] for token in tokens]).tobytes()
-
-    return encode_piece
+def _build_tables(ranks: dict[bytes, int]) -> dict:
+    """What an `_Encoder` needs to know about a vocabulary. Tokens are named by their ranks, and -1 is none."""
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for every byte")
+    ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+    halves = _halves(ids)
+
+    # Shorter tokens go in first, so `longest` comes to hold the longest token that each path of the trie begins with.
+    automaton, longest = ahocorasick.Automaton(ahocorasick.STORE_INTS), {"": -1}
+    lengths, shorter = np.zeros((2, max(ids.values()) + 1), np.int64)
+    for token in sorted([*map(chr, range(256)), *halves], key=len):
+        automaton.add_word(token, ids[token])
+        for end in range(1, len(token)):
+            longest.setdefault(token[:end], longest[token[: end - 1]])
+        longest[token], lengths[ids[token]], shorter[ids[token]] = ids[token], len(token), longest[token[:-1]]
+    return {
+        "ids": ids,
+        "halves": {ids[token]: (ids[left], ids[right]) for token, (left, right) in halves.items()},
+        "automaton": automaton,
+        "longest": longest,
+        "lengths": lengths,
+        "shorter": shorter,
+    }
+
+
+def _compatible(ids: dict[str, int], spellings: dict[int, str], halves: dict[int, tuple], pair: int) -> bool:
+    """Whether the token in the lower 32 bits may follow the one above them."""
+    left, right = divmod(pair, 1 << 32)
+    # Undo the merges along the seam, latest first. At no time may a merge across it have been due, which is so
+    # if it ranks before the merges that took the two tokens away. Of equal ranks the leftmost goes first.
+    left_taken = right_taken = math.inf
+    while left >= 0:
+        across = ids.get(spellings[left] + spellings[right], math.inf)
+        if across < left_taken and across <= right_taken:
+            return False
+        if left in halves and (left > right or right not in halves):
+            left, left_taken = halves[left][1], left
+        elif right in halves:
+            right, right_taken = halves[right][0], right
+        else:
+            break
+    return True
+
+
+class _Encoder:
+    """Encodes pieces, the matches of the split pattern. One serves a whole task and remembers the pairs it has seen."""
+
+    def __init__(self, ids, halves, automaton, longest, lengths, shorter):
+        self.ids, self.automaton, self.longest = ids, automaton, longest
+        self.lengths, self.shorter, self.reach = lengths, shorter, int(lengths.max())
+        spellings = {rank: token for token, rank in ids.items()}
+        self.compatible = lru_cache(_MEMO_PAIRS)(partial(_compatible, ids, spellings, halves))
+
+    def _longest_matches(self, text: str, positions: list[int], ends: list[int]) -> list[int]:
+        reach, longest, path_length = self.reach, self.longest, self.automaton.longest_prefix
+        ahead = [text[start : end if end < start + reach else start + reach] for start, end in zip(positions, ends)]
+        return [longest[rest[: path_length(rest)]] for rest in ahead]
+
+    def encode(self, pieces: list[str]) -> pa.ListArray:
+        """The ids of each piece. A piece that is a token is taken whole, as it is by other encoders."""
+        pieces = [piece.encode().decode("latin-1") for piece in pieces]
+        text, sizes = " ".join(pieces), np.fromiter(map(len, pieces), np.int64, len(pieces))
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        # The token that starts at each position of the text, and the one that ends there.
+        chosen, before = np.full((2, len(text) + 1), -1, np.int32)
+        chosen[starts[sizes > 0]] = [self.ids.get(piece, -1) for piece in pieces if piece]
+        is_open = (chosen[starts] < 0) & (sizes > 0)
+        positions, ends = starts[is_open], (starts + sizes)[is_open]
+        tokens = np.array(self._longest_matches(text, positions.tolist(), ends.tolist()), np.int64)
+
+        # All pieces take a step together: go past the token, or try the next shorter one, or back up if there is none.
+        while len(positions) > _FEW_PIECES:
+            pairs = pc.dictionary_encode(before[positions].astype(np.int64) << 32 | tokens)
+            fits = np.array(list(map(self.compatible, pairs.dictionary.to_numpy().tolist())))[pairs.indices]
+            chosen[positions[fits]] = tokens[fits]
+            positions[fits] += self.lengths[tokens[fits]]
+            before[positions[fits]] = tokens[fits]
+            tokens, is_open = self.shorter[tokens], positions < ends
+            positions, ends, tokens, fits = (values[is_open] for values in (positions, ends, tokens, fits))
+            tokens[fits] = self._longest_matches(text, positions[fits].tolist(), ends[fits].tolist())
+            while (stuck := tokens < 0).any():
+                given_up = before[positions[stuck]]
+                positions[stuck] -= self.lengths[given_up]
+                chosen[positions[stuck]], tokens[stuck] = -1, self.shorter[given_up]
+
+        # The few longest pieces take the same steps one by one.
+        for position, end, token in zip(positions.tolist(), ends.tolist(), tokens.tolist()):
+            while position < end:
+                if token < 0:
+                    given_up = before[position]
+                    position -= self.lengths[given_up]
+                    chosen[position], token = -1, self.shorter[given_up]
+                elif self.compatible(int(before[position]) << 32 | int(token)):
+                    chosen[position] = before[position + self.lengths[token]] = token
+                    position += self.lengths[token]
+                    (token,) = self._longest_matches(text, [position], [end])
+                else:
+                    token = self.shorter[token]
+
+        places = np.flatnonzero(chosen >= 0)
+        bounds = np.searchsorted(places, np.append(starts, len(chosen)))
+        return pa.ListArray.from_arrays(bounds, chosen[places].astype(np.int32))
+
+
+def _encode_slices(column: pa.Array, encoder: _Encoder, pattern: str) -> Iterator[pa.ListArray]:
+    """The ids of a column's texts, a slice of texts at a time."""
+    split = regex.compile(pattern).findall
+    for texts in text_slices(column, _SLICE_BYTES):
+        # Equal pieces get the same number and are encoded once.
+        numbers = defaultdict(count().__next__)
+        pieces = (split(text.decode(errors="replace"), concurrent=False) for text in texts)
+        numbered = [np.fromiter(map(numbers.__getitem__, own), np.int32, len(own)) for own in pieces]
+        ids = encoder.encode(list(numbers)).take(np.concatenate(numbered))
+        yield pa.ListArray.from_arrays(ids.offsets.to_numpy()[np.cumsum([0, *map(len, numbered)])], ids.values)
+
+
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of every id. The entry after the last token is null, and stands in for all unknown ids."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids spells."""
+    decoded, unknown = [], len(tokens) - 1
+    for start in range(0, len(lists), 256):
+        some = lists.slice(start, 256)
+        ids = np.minimum(some.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
+        ends = np.append(0, np.cumsum(some.value_lengths().fill_null(0)))
+        decoded.append(pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids), mask=some.is_null()), b""))
+    return pa.chunked_array(decoded, pa.binary()).combine_chunks()
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -121,25 +209,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     any length are encoded whole. Rows are independent, so repeated rows and empty tables need no care. Other
     columns pass through, and an existing `token_ids` is replaced.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for every byte")
-    latin_ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-    halves = _halves(latin_ranks)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for token in [*map(chr, range(256)), *halves]:
-        automaton.add_word(token)
-    automaton.make_automaton()
-    vocabulary = docs.sparkSession.sparkContext.broadcast((latin_ranks, halves, automaton))
+    tables = docs.sparkSession.sparkContext.broadcast(_build_tables(ranks))
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, encode_piece = regex.compile(pattern).findall, _piece_encoder(*vocabulary.value)
+        encoder = _Encoder(**tables.value)
         for column in columns:
-            ids, ends = bytearray(), [0]
-            for text in (text for texts in text_slices(column) for text in texts):
-                ids += b"".join(map(encode_piece, split(text.decode(errors="replace"), concurrent=False)))
-                ends.append(len(ids) // 4)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
+            yield pa.concat_arrays(_encode_slices(column, encoder, pattern))
 
     # Without this mark, Spark would encode once more for each Python function that reads the ids.
     return docs.withColumn("token_ids", encode.asNondeterministic()(F.col("text").cast("string")))
@@ -150,21 +226,11 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     Other columns pass through, and an existing `decoded` is replaced.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    # The entry after the last token is null, and stands in for all unknown ids.
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(tokens)
+    tokens = encoded.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        decoded, unknown = [], len(vocabulary.value) - 1
-        for start in range(0, len(lists), 256):
-            some = lists.slice(start, 256)
-            ids = np.minimum(some.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
-            ends = np.append(0, np.cumsum(some.value_lengths().fill_null(0)))
-            spelled = pa.ListArray.from_arrays(ends, vocabulary.value.take(ids), mask=some.is_null())
-            decoded.append(pc.binary_join(spelled, b""))
-        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+        return _decode_lists(lists, tokens.value)
 
     return encoded.withColumn("decoded", decode(F.col("token_ids").cast("array<int>")))
 
@@ -173,14 +239,20 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
     """Encode and decode every document, and report its number of tokens with digests of the ids and the bytes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     ranks = read_ranks(ranks_path)
+    vocabulary = spark.sparkContext.broadcast((_build_tables(ranks), _tokens_by_id(ranks)))
 
-    @F.arrow_udf("string")
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+    # Both directions run in one Python step, so that the ids need not travel to Spark and back.
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables, tokens = vocabulary.value
+        encoder = _Encoder(**tables)
+        report = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
+        for column in columns:
+            rows = [
+                (len(ids), sha256(ids.values.to_numpy().astype("<u4")).hexdigest(), sha256(decoded).hexdigest())
+                for lists in _encode_slices(column, encoder, SPLIT_PATTERN)
+                for ids, decoded in zip(lists, _decode_lists(lists, tokens).to_pylist())
+            ]
+            yield pa.array(rows, report)
 
-    return decode_tokens(encode_texts(docs, ranks), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest_ids("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", round_trip(F.col("text").cast("string")).alias("report")).select("doc_id", "report.*")
