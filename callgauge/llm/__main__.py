@@ -2,11 +2,14 @@
 
 from callgauge.cli import main
 from callgauge.llm import (
+    alignment,
     byte_pairs,
+    collocations,
     decontamination,
     fingerprints,
     language,
     near_duplicates,
+    near_vectors,
     personal_data,
     repeats,
     style_tree,
@@ -20,11 +23,14 @@ MODULES = (
     language,
     toxicity,
     near_duplicates,
+    near_vectors,
     repeats,
     fingerprints,
     decontamination,
     personal_data,
+    collocations,
     byte_pairs,
+    alignment,
 )
 
 if __name__ == "__main__":
