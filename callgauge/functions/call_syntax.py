@@ -1,7 +1,6 @@
-"""Parsing the text of function calls with the standard library. Nothing is ever executed.
+"""Parsing calls that are written in Python's syntax, with the standard library. Nothing is ever executed.
 
-Spark finds the call text in a reply, but it cannot parse Python source, and its JSON parser forgets the order
-of arguments and the difference between 2 and 2.0.
+This is the one reply format that Spark cannot read by itself; for the others see `reply_formats`.
 """
 
 import ast
@@ -9,9 +8,8 @@ import json
 import operator
 import warnings
 from typing import Any
-from xml.etree import ElementTree
 
-Call = tuple[str, Any]
+Call = tuple[str, dict[str, Any]]
 
 _UNREADABLE = (ValueError, SyntaxError, TypeError, LookupError, ArithmeticError, RecursionError, MemoryError)
 _ARITHMETIC = {
@@ -22,15 +20,6 @@ _ARITHMETIC = {
     ast.UAdd: operator.pos,
     ast.USub: operator.neg,
 }
-_XML_TYPES = {
-    "integer": int,
-    "float": float,
-    "boolean": lambda raw: raw.lower() == "true",
-    "null": lambda raw: None,
-    **dict.fromkeys(("array", "tuple", "object", "dict"), lambda raw: _json_like(ast.literal_eval(raw))),
-}
-# `int` refuses NaN and Infinity, which are not JSON.
-_STRICT_JSON = {"parse_constant": int}
 
 
 def _expect(value: Any, *types: type) -> Any:
@@ -39,19 +28,6 @@ def _expect(value: Any, *types: type) -> Any:
     return value
 
 
-def _json_like(value: Any) -> Any:
-    if isinstance(value, (list, tuple)):
-        return [_json_like(item) for item in value]
-    if isinstance(value, dict):
-        return {_json_like(key): _json_like(item) for key, item in value.items()}
-    return _expect(value, str, int, float, bool, type(None))
-
-
-def _native_calls(text: str) -> list[Call]:
-    firsts = [list(_expect(item, dict).items())[0] for item in _expect(loads(text), list)]
-    return [(name, json.loads(_expect(arguments, str), **_STRICT_JSON)) for name, arguments in firsts]
-
-
 def _dotted_name(node: ast.expr) -> str:
     if isinstance(node, ast.Attribute):
         return f"{_dotted_name(node.value)}.{node.attr}"
@@ -69,7 +45,7 @@ def _python_value(node: ast.expr | None, source: str) -> Any:
 
     match node:
         case ast.Constant(value):
-            return _json_like(value)
+            return _expect(value, str, int, float, bool, type(None))
         case ast.Name(name):
             return name
         case ast.List(items) | ast.Tuple(items):
@@ -85,54 +61,20 @@ def _python_value(node: ast.expr | None, source: str) -> Any:
     return ast.get_source_segment(source, _expect(node, ast.Call, ast.Subscript))
 
 
-def _python_calls(text: str) -> list[Call]:
-    body = ast.parse(text, mode="eval").body
-    return [_python_call(node, text) for node in (body.elts if isinstance(body, (ast.List, ast.Tuple)) else [body])]
-
-
-def _json_calls(text: str) -> list[Call]:
-    items = loads(text)
-    objects = [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
-    return [(_expect(item["function"], str), item["parameters"]) for item in objects]
-
-
-def _xml_calls(text: str, verbose: bool) -> list[Call]:
-    calls = []
-    for function in ElementTree.fromstring(text).findall("function"):
-        holder = next(function.iterfind("params"), function) if verbose else function
-        arguments = {}
-        for param in holder.findall("param"):
-            raw = param.get("value", "") if verbose else (param.text or "").strip()
-            arguments[param.attrib["name"]] = _XML_TYPES.get(param.get("type"), str)(raw)
-        calls.append((function.attrib["name"], arguments))
-    return calls
-
-
-def loads(text: str | None) -> Any:
-    """The value of a JSON text; None if there is none."""
+def parse_calls(text: str | None) -> list[Call] | None:
+    """The name and the keyword arguments of one call, or of each in a list or tuple. None for any other text."""
     try:
-        return json.loads(text, **_STRICT_JSON)
+        with warnings.catch_warnings(action="ignore"):
+            body = ast.parse(text, mode="eval").body
+        return [_python_call(node, text) for node in (body.elts if isinstance(body, (ast.List, ast.Tuple)) else [body])]
     except _UNREADABLE:
         return None
 
 
-def parse_calls(text: str | None, syntax: str) -> tuple[str, list[Call] | None]:
-    """The status of a call text (ok, wrong_format or failed) and, if it is ok, its calls.
-
-    `syntax` is native, python, json, verbose_xml or concise_xml.
-    """
-    if text is None:
-        return "failed", None
+def loads(text: str | None) -> Any:
+    """The value of a JSON text; None if there is none."""
     try:
-        with warnings.catch_warnings(action="ignore"):
-            if syntax == "native":
-                calls = _native_calls(text)
-            elif syntax == "python":
-                calls = _python_calls(text)
-            elif syntax == "json":
-                calls = _json_calls(text)
-            else:
-                calls = _xml_calls(text, verbose=syntax == "verbose_xml")
+        # `int` refuses NaN and Infinity, which are not JSON.
+        return json.loads(text, parse_constant=int)
     except _UNREADABLE:
-        return "failed", None
-    return ("ok", calls) if all(isinstance(arguments, dict) for _, arguments in calls) else ("wrong_format", None)
+        return None

@@ -7,6 +7,7 @@ that holds a reply and its entry, so after the join that brings those together,
 No call is ever executed.
 """
 
+from collections.abc import Mapping
 from functools import cache
 from itertools import chain
 
@@ -22,6 +23,7 @@ from callgauge.functions.json_values import (
     parse_strictly,
     string_at,
 )
+from callgauge.functions.reply_formats import Decoder
 from callgauge.plans.decoding import decode_replies, java_literal_json, js_literal_json, match_results
 from callgauge.plans.testset import AGENTIC, CONVERSATIONAL, list_entries
 from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS
@@ -658,8 +660,13 @@ def turn_unwanted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def judge_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) -> DataFrame:
-    """The matched results with their `error_type` and `valid`, each by the check that its category calls for."""
+def judge_results(
+    writes: DataFrame, entries: DataFrame, registry: DataFrame, decoders: Mapping[str, Decoder] | None = None
+) -> DataFrame:
+    """The matched results with their `error_type` and `valid`, each by the check that its category calls for.
+
+    `decoders` read the replies of the models for which the registry's column `decoder` names one of them.
+    """
     category = F.col("category")
     error = (
         F.when(category.contains("multi_turn"), F.col("conversation_error"))
@@ -669,7 +676,7 @@ def judge_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
     )
     return (
         match_results(writes, _with_answer_keys(entries), registry)
-        .transform(decode_replies)
+        .transform(decode_replies, decoders=decoders)
         .transform(_with_relevance_verdict)
         .transform(_with_agentic_verdict)
         .transform(_with_conversation_verdict)

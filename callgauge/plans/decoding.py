@@ -6,7 +6,7 @@ source literals within strings (`"new int[]{1, 2}"`), to be read as the type tha
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from functools import cache
 from typing import Any
 
@@ -17,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from callgauge.functions.call_syntax import loads, parse_calls
+from callgauge.functions.expressions import inside
 from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, LIST, parse_strictly, string_at
+from callgauge.functions.reply_formats import Decoder, column_decoder, json_calls, native_calls, typed_calls, xml_calls
 from callgauge.operators.ranking import groups_fit_a_task
 from callgauge.plans.testset import AGENTIC, CONVERSATIONAL, category_in_id, list_entries
 from callgauge.sources.schemas import EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS
@@ -26,6 +28,11 @@ DECODED_TYPE = """array<struct<
     status: string,
     calls: array<struct<name: string, args: array<struct<param: string, kind: string, value: string>>>>>>"""
 
+# The built-in syntaxes of a reply, of which the format test adds the last three. Only the first needs a Python worker.
+USUAL_SYNTAXES = ("python", "native")
+XML_SYNTAXES = ("verbose_xml", "concise_xml")
+SYNTAXES = (*USUAL_SYNTAXES, "json", *XML_SYNTAXES)
+
 CALL_MARKER = "<<function>>"
 WHITESPACE = " \t\n\r\f\v"
 
@@ -61,7 +68,7 @@ def match_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
     """The current results of the registry's models for `entries`, each with all columns of its entry.
 
     Prerequisites, which only fill a memory store, are never scored and so left out. `syntax` and `tagged`
-    say how the model was asked to write its calls.
+    say how the model was asked to write its calls. A registry may name a model's own syntax in a column `decoder`.
     """
     entries = entries.where(~F.col("category").contains("prereq"))
 
@@ -72,7 +79,9 @@ def match_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
         writes = writes.where(spelled.isin(wanted))
 
     # Writes from the result store bring a category of their own, but the entry's is the one that counts.
-    writes = writes.drop("category").join(registry.select("model", "is_fc_model", "underscore_to_dot"), "model")
+    decoder = F.col("decoder") if "decoder" in registry.columns else F.lit(None).cast("string")
+    models = registry.select("model", "is_fc_model", "underscore_to_dot", decoder.alias("decoder"))
+    writes = writes.drop("category").join(models, "model")
     age = F.row_number().over(Window.partitionBy("entry_id", "model").orderBy(F.desc("written_at"), F.desc("write_id")))
 
     # One shuffle by entry serves both the choice of the newest write and the join below. If an entry has too many
@@ -85,17 +94,12 @@ def match_results(writes: DataFrame, entries: DataFrame, registry: DataFrame) ->
     # never broadcast: with their answer keys they are far larger than their files suggest.
     return current.join(entries.hint("merge"), "entry_id").withColumns(
         {
-            "syntax": F.when(F.col("is_fc_model"), "native").otherwise(asked_syntax),
+            "syntax": F.coalesce("decoder", F.when(F.col("is_fc_model"), "native"), asked_syntax),
             "tagged": F.coalesce(F.col("config").contains("tool_call_tag=True"), F.lit(False)),
         }
     )
 
 
-def _inside(text: Column, pattern: str) -> Column:
-    """The first group of `pattern` if the whole text matches it, else null."""
-    return F.get(F.regexp_extract_all(text, F.lit(rf"(?s)\A(?:{pattern})\z"), 1), 0)
-
-
 def _as_call_list(reply: Column) -> Column:
     """A text reply without code fences, and within square brackets."""
     return F.concat(F.lit("["), F.regexp_replace(F.btrim(reply, F.lit("`\n ")), r"\A\[|\]\z", ""), F.lit("]"))
@@ -104,23 +108,24 @@ def _as_call_list(reply: Column) -> Column:
 def _with_call_text(matched: DataFrame) -> DataFrame:
     """Add `call_text`, the part of a single-turn reply that should hold its calls; null if there is none.
 
-    That is all of a native reply. A text reply is narrowed down to its tags, if it was asked for them, and
-    then to its list of JSON objects or its XML element.
+    That is all of a native reply, and of one for a plugged-in decoder. Any other is narrowed down to its tags, if it
+    was asked for them, and then to its list of JSON objects or its XML element.
     """
 
     def first_span(text: Column, opening: str, closing: str) -> Column:
-        return _inside(text, f"(?>.*?(?={opening}))({opening}.*?{closing}).*")
+        return inside(text, f"(?>.*?(?={opening}))({opening}.*?{closing}).*")
 
     syntax, listed, text = F.col("syntax"), F.col("listed"), F.col("text")
     single_turn = ~F.col("category").rlike(CONVERSATIONAL)
     with_tags = first_span(listed, "<TOOLCALL>", "</TOOLCALL>")
-    in_tags = _inside(with_tags, r"(?U)<TOOLCALL>\s*+((?:.*\S)?)\s*</TOOLCALL>")
-    json_list = F.coalesce(first_span(text, r"\[\s*\{", r"\}\s*\]"), _inside(text, r"[^\[]*+(\[.*\]).*"), text)
+    in_tags = inside(with_tags, r"(?U)<TOOLCALL>\s*+((?:.*\S)?)\s*</TOOLCALL>")
+    json_list = F.coalesce(first_span(text, r"\[\s*\{", r"\}\s*\]"), inside(text, r"[^\[]*+(\[.*\]).*"), text)
     call_text = (
         F.when(syntax == "native", F.col("result"))
         .when(syntax == "python", text)
         .when(syntax == "json", json_list)
-        .otherwise(first_span(text, "<functions>", "</functions>"))
+        .when(syntax.isin(*XML_SYNTAXES), first_span(text, "<functions>", "</functions>"))
+        .otherwise(string_at("reply"))
     )
     return (
         matched.withColumn("reply", F.when(single_turn & (syntax != "native"), parse_strictly("result")))
@@ -143,12 +148,12 @@ def _kind_and_json(value: Any) -> tuple[str, str]:
     return _KINDS.get(type(value), "null"), _storable(_COMPACT_JSON.encode(value))
 
 
-def _typed_calls(text: str | None, syntax: str) -> tuple[str, list | None]:
-    status, calls = parse_calls(text, syntax)
+def _typed_python_calls(text: str | None) -> tuple[str, list | None]:
+    calls = parse_calls(text)
     if calls is None:
-        return status, None
+        return "failed", None
     try:
-        return status, [
+        return "ok", [
             (_storable(name), [(_storable(param), *_kind_and_json(value)) for param, value in arguments.items()])
             for name, arguments in calls
         ]
@@ -156,43 +161,87 @@ def _typed_calls(text: str | None, syntax: str) -> tuple[str, list | None]:
         return "failed", None
 
 
-def decode_replies(matched: DataFrame) -> DataFrame:
-    """Add what each matched result says. Parsing the call texts is the only step of scoring outside the JVM.
-
-    A single-turn result gets a `status` (ok, wrong_format or failed) and, if ok, its `calls`; each argument
-    has its kind and its value as compact JSON. A web-search or memory result of exactly one turn gets that
-    turn's `steps`, and `chat_step`, the position of the last one that is no call.
-    """
+def _decoded_in_python(texts: Column) -> Column:
+    """The status and the typed calls of each of some texts in Python's syntax."""
     arrow_type = to_arrow_type(DataType.fromDDL(DECODED_TYPE))
 
     @F.arrow_udf(DECODED_TYPE)
-    def decode(text_lists: pa.Array, syntaxes: pa.Array) -> pa.Array:
+    def decode(text_lists: pa.Array) -> pa.Array:
         # A batch holds all models' replies to an entry, and many of those are the same.
-        typed_calls, rows = cache(_typed_calls), zip(text_lists.to_pylist(), syntaxes.to_pylist())
-        return pa.array([[typed_calls(text, syntax) for text in texts] for texts, syntax in rows], arrow_type)
+        once_per_text = cache(_typed_python_calls)
+        return pa.array([own and list(map(once_per_text, own)) for own in text_lists.to_pylist()], arrow_type)
+
+    return decode(texts)
+
+
+def _only_for(syntaxes: Collection[str], decoder: Decoder) -> Column:
+    """What a decoder makes of the `texts` of the rows in its syntaxes. It gets to see no others."""
+    is_own = F.col("syntax").isin(*syntaxes)
+    return F.when(is_own, decoder(F.when(is_own, F.col("texts"))))
+
+
+@cache
+def _built_in_calls(syntax: str) -> Column:
+    if syntax == "xml":
+        return _only_for(XML_SYNTAXES, column_decoder(lambda text: xml_calls(text, F.col("syntax") == "verbose_xml")))
+    return _only_for([syntax], column_decoder({"native": native_calls, "json": json_calls}[syntax]))
+
+
+@cache
+def _typed_written_calls() -> Column:
+    return F.transform("written", typed_calls)
+
+
+def _with_texts(matched: DataFrame) -> DataFrame:
+    """Add the `texts` to decode: that of a single-turn reply, or one for each of the `steps` of an agentic one."""
+    syntax = F.col("syntax")
 
     def step_text(step: Column, written: Column) -> Column:
-        as_native = F.when(F.try_variant_get(step, "$", LIST).isNotNull(), written)
-        return F.when(F.col("syntax") == "native", as_native).otherwise(_as_call_list(string_at(step)))
+        return (
+            F.when(syntax == "native", F.when(F.try_variant_get(step, "$", LIST).isNotNull(), written))
+            .when(syntax.isin(*SYNTAXES), _as_call_list(string_at(step)))
+            .otherwise(string_at(step))
+        )
 
     only_turn = F.when(F.array_size("turns") == 1, F.try_variant_get(F.get("turns", 0), "$", LIST))
     # VARIANT sorts keys, so the steps of a native model are also read as they were written.
     step_texts = F.zip_with("steps", F.get(F.from_json("result", "array<array<string>>"), 0), step_text)
     texts = F.when(F.col("steps").isNull(), F.array("call_text")).otherwise(F.coalesce(step_texts, F.array()))
-    chat_steps = F.transform("decoded", lambda step, at: F.when(F.get(step["calls"], 0).isNull(), at))
     return (
         _with_call_text(matched)
         .withColumn("turns", F.when(F.col("category").rlike(AGENTIC), parse_strictly("result", LIST)))
         .withColumn("steps", only_turn)
-        # Exploding keeps the optimizer from copying all of the above into the arguments of the UDF.
+        # Exploding keeps the optimizer from copying all of the above into every decoder.
         .withColumn("texts", F.explode(F.array(texts)))
-        .withColumn("decoded", decode("texts", "syntax"))
-        .withColumns({name: F.get("decoded", 0)[name] for name in ("status", "calls")})
-        .withColumn("chat_step", F.array_max(chat_steps))
-        .drop("call_text", "turns", "texts", "decoded")
+        .drop("call_text", "turns")
     )
 
 
+def decode_replies(
+    matched: DataFrame, syntaxes: Collection[str] = SYNTAXES, decoders: Mapping[str, Decoder] | None = None
+) -> DataFrame:
+    """Add what each matched result says. The plan holds only the named built-in `syntaxes` and the given `decoders`.
+
+    A single-turn result gets a `status` (ok, wrong_format or failed) and, if ok, its `calls`; each argument
+    has its kind and its value as compact JSON. A web-search or memory result of exactly one turn gets that
+    turn's `steps`, and `chat_step`, the position of the last one that is no call. `texts` are what was decoded, and
+    `written` has their calls before typing, unless they are in Python's syntax.
+    """
+    built_in = dict.fromkeys(syntax.rpartition("_")[2] for syntax in syntaxes if syntax != "python")
+    written = [*map(_built_in_calls, built_in), *(_only_for([name], own) for name, own in (decoders or {}).items())]
+    rows, outcomes = _with_texts(matched), []
+    if written:
+        rows = rows.withColumn("written", F.coalesce(*written))
+        outcomes.append(_typed_written_calls())
+    if "python" in syntaxes:
+        outcomes.append(_only_for(["python"], _decoded_in_python))
+
+    chat_steps = F.transform("decoded", lambda step, at: F.when(F.get(step["calls"], 0).isNull(), at))
+    of_reply = {name: F.get("decoded", 0)[name] for name in ("status", "calls")}
+    decoded = rows.withColumn("decoded", F.coalesce(*outcomes))
+    return decoded.withColumns(of_reply | {"chat_step": F.array_max(chat_steps)}).drop("decoded")
+
+
 def decode_native_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the single-turn replies of native function-calling models into typed calls."""
     spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
@@ -202,7 +251,7 @@ def decode_native_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
     entries = list_entries(cases).where(~F.col("category").rlike(CONVERSATIONAL))
     matched = match_results(writes, entries, registry.where(F.col("is_fc_model")))
-    return decode_replies(matched).select("model", "entry_id", "status", "calls")
+    return decode_replies(matched, ["native"]).select("model", "entry_id", "status", "calls")
 
 
 def decode_python_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +264,7 @@ def decode_python_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     asks_for_python = F.col("config").isNull() | F.col("config").contains("ret_fmt=python")
     entries = list_entries(cases).where(~F.col("category").rlike(CONVERSATIONAL) & asks_for_python)
     matched = match_results(writes, entries, registry.where(~F.col("is_fc_model")))
-    return decode_replies(matched).select("model", "entry_id", "status", "calls")
+    return decode_replies(matched, ["python"]).select("model", "entry_id", "status", "calls")
 
 
 def decode_json_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +277,7 @@ def decode_json_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     picked = cases.where(F.col("format_pos").isNotNull())
     entries = list_entries(picked).where(F.col("config").contains("ret_fmt=json"))
     matched = match_results(writes, entries, registry.where(~F.col("is_fc_model")))
-    return decode_replies(matched).select("model", "entry_id", "status", "calls")
+    return decode_replies(matched, ["json"]).select("model", "entry_id", "status", "calls")
 
 
 def decode_xml_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +290,7 @@ def decode_xml_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     picked = cases.where(F.col("format_pos").isNotNull())
     entries = list_entries(picked).where(F.col("config").rlike("ret_fmt=(verbose|concise)_xml"))
     matched = match_results(writes, entries, registry.where(~F.col("is_fc_model")))
-    return decode_replies(matched).select("model", "entry_id", "status", "calls")
+    return decode_replies(matched, XML_SYNTAXES).select("model", "entry_id", "status", "calls")
 
 
 def _value_source(value: Any) -> str:
@@ -264,20 +313,21 @@ def render_call_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
     @F.arrow_udf("array<string>")
-    def render(texts: pa.Array, syntaxes: pa.Array) -> pa.Array:
-        @cache
-        def sources(text: str | None, syntax: str) -> list[str]:
+    def render(python_texts: pa.Array, written: pa.Array) -> pa.Array:
+        def sources(text: str | None, calls: list[dict] | None) -> list[str]:
             try:
-                return [_storable(_call_source(*call)) for call in parse_calls(text, syntax)[1] or []]
+                found = [(call["name"], json.loads(call["arguments"])) for call in calls] if calls else parse_calls(text)
+                return [_storable(_call_source(*call)) for call in found or ()]
             except (ValueError, RecursionError):
                 return []
 
-        return pa.array(list(map(sources, texts.to_pylist(), syntaxes.to_pylist())), pa.list_(pa.string()))
+        return pa.array(list(map(sources, python_texts.to_pylist(), written.to_pylist())), pa.list_(pa.string()))
 
     entries = list_entries(cases).where(~F.col("category").rlike(CONVERSATIONAL))
-    return _with_call_text(match_results(writes, entries, registry)).select(
-        "model", "entry_id", F.posexplode(render("call_text", "syntax")).alias("call_no", "call_text")
-    )
+    decoded = decode_replies(match_results(writes, entries, registry), ["native", "json", *XML_SYNTAXES])
+    python_text = F.when(F.col("syntax") == "python", F.get("texts", 0))
+    rendered = render(python_text, F.when(F.col("status") == "ok", F.get("written", 0)))
+    return decoded.select("model", "entry_id", F.posexplode(rendered).alias("call_no", "call_text"))
 
 
 def split_delimited_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,17 +379,17 @@ def java_literal_json(text: Column, tag: Column, item_tag: Column) -> Column:
         return F.coalesce(_scalar_json(raw, item_tag, JAVA_SCALARS), F.to_json(unquoted.cast("variant")))
 
     def entry(key: Column, raw: Column) -> Column:
-        unquoted = F.coalesce(_inside(raw, '"(.*)"'), raw)
+        unquoted = F.coalesce(inside(raw, '"(.*)"'), raw)
         value = F.coalesce(_scalar_json(raw, F.lit("untyped"), JAVA_SCALARS), F.to_json(unquoted.cast("variant")))
         return F.concat(F.to_json(key.cast("variant")), F.lit(":"), value)
 
-    array_body = _inside(text, r"new\s+[\w.]+\s*\[\]\s*\{(.*)\}")
-    listed = _inside(text, r"new\s+ArrayList<[^()]*>\s*\(\s*Arrays\.asList\((.*)\)\s*\)")
-    additions = _inside(text, rf"new\s+ArrayList<[^()]*>{initializer}")
+    array_body = inside(text, r"new\s+[\w.]+\s*\[\]\s*\{(.*)\}")
+    listed = inside(text, r"new\s+ArrayList<[^()]*>\s*\(\s*Arrays\.asList\((.*)\)\s*\)")
+    additions = inside(text, rf"new\s+ArrayList<[^()]*>{initializer}")
     added = F.array_join(F.regexp_extract_all(additions, F.lit(r"(?s)add\((.*?)\)\s*(?:;|\z)"), 1), ",")
     list_body = F.when(tag == "Array", array_body).otherwise(F.coalesce(listed, added))
 
-    puts = _inside(text, rf"new\s+HashMap<[^()]*>{initializer}")
+    puts = inside(text, rf"new\s+HashMap<[^()]*>{initializer}")
     put = F.lit(r'(?s)put\(\s*"(.*?)"\s*,\s*(.*?)\s*\)\s*(?:;|\z)')
     entries = F.zip_with(F.regexp_extract_all(puts, put, 1), F.regexp_extract_all(puts, put, 2), entry)
 
@@ -363,7 +413,7 @@ def js_literal_json(text: Column, tag: Column, item_tag: Column) -> Column:
         return F.coalesce(_scalar_json(raw, own_tag, JS_SCALARS), F.to_json(as_text.cast("variant")))
 
     def loose_list(raw: Column) -> Column:
-        return _list_json(_inside(raw, r"\[(.*)\]"), lambda item: scalar(item, F.lit("untyped")))
+        return _list_json(inside(raw, r"\[(.*)\]"), lambda item: scalar(item, F.lit("untyped")))
 
     def key_and_value(pair: Column) -> Column:
         return F.transform(F.split(pair, ":", 2), lambda side: unquoted(F.btrim(side, F.lit(WHITESPACE))))
@@ -373,11 +423,11 @@ def js_literal_json(text: Column, tag: Column, item_tag: Column) -> Column:
         value = F.coalesce(loose_list(raw), scalar(raw, F.lit("untyped")))
         return F.concat(F.to_json(sides[0].cast("variant")), F.lit(":"), value)
 
-    array_body = F.coalesce(_inside(text, r"\s*\[(.*)\]\s*"), _inside(text, r"\s*new\s+Array\((.*)\)\s*"))
+    array_body = F.coalesce(inside(text, r"\s*\[(.*)\]\s*"), inside(text, r"\s*new\s+Array\((.*)\)\s*"))
     holds_only_lists = array_body.rlike(rf"\A\s*+{bracketed}(?:\s*,\s*{bracketed})*+\s*\z")
     inner_lists = F.transform(F.regexp_extract_all(array_body, F.lit(bracketed), 0), loose_list)
 
-    pairs = F.split(_inside(text, r"\s*\{(\s*|[^,:]+:.*)\}\s*"), r",(?=[^,:]+:)")
+    pairs = F.split(inside(text, r"\s*\{(\s*|[^,:]+:.*)\}\s*"), r",(?=[^,:]+:)")
     entries = F.transform(F.transform(F.filter(pairs, lambda pair: pair.contains(":")), key_and_value), entry)
 
     typed = (
@@ -421,7 +471,8 @@ def type_java_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
     entries = list_entries(cases.where(F.col("dataset") == "simple_java"), formats=False)
-    return _typed_literals(decode_replies(match_results(writes, entries, registry)), java_literal_json)
+    decoded = decode_replies(match_results(writes, entries, registry), USUAL_SYNTAXES)
+    return _typed_literals(decoded, java_literal_json)
 
 
 def type_js_literals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,4 +483,5 @@ def type_js_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
 
     entries = list_entries(cases.where(F.col("dataset") == "simple_javascript"), formats=False)
-    return _typed_literals(decode_replies(match_results(writes, entries, registry)), js_literal_json)
+    decoded = decode_replies(match_results(writes, entries, registry), USUAL_SYNTAXES)
+    return _typed_literals(decoded, js_literal_json)

@@ -1,9 +1,10 @@
-"""Finding the call text in a reply, one string at a time."""
+"""Finding and reading the calls in a reply, one string at a time, with the standard library alone."""
 
+import ast
 import json
 import re
-
-from callgauge.functions.call_syntax import parse_calls
+import warnings
+from xml.etree import ElementTree
 
 
 def between(text, opening, closing):
@@ -35,6 +36,137 @@ def call_text(reply, syntax, tagged):
     return text
 
 
+def strict_json(text):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    return json.loads(text, parse_constant=refuse)
+
+
+def is_json(text):
+    try:
+        strict_json(text)
+    except ValueError:
+        return False
+    return True
+
+
+def literal(source):
+    """The value of a Python literal that JSON can hold, with lists for tuples."""
+
+    def listed(value):
+        if isinstance(value, dict):
+            return {listed(key): listed(item) for key, item in value.items()}
+        assert value is None or isinstance(value, (str, int, float, list, tuple))
+        return list(map(listed, value)) if isinstance(value, (list, tuple)) else value
+
+    return listed(ast.literal_eval(source))
+
+
+class ToLiteral(ast.NodeTransformer):
+    """Rewrites names, arithmetic, calls and subscripts into the literals that they count as."""
+
+    def __init__(self, source):
+        self.source = source
+
+    def call(self, node):
+        assert all(isinstance(part, (ast.Name, ast.Attribute, ast.Load)) for part in ast.walk(node.func))
+        assert all(keyword.arg for keyword in node.keywords)
+        return ast.unparse(node.func), {keyword.arg: literal(self.visit(keyword.value)) for keyword in node.keywords}
+
+    def number(self, node):
+        value = literal(self.visit(node))
+        assert type(value) in (int, float)
+        return value
+
+    def visit_Name(self, node):
+        return ast.Constant(node.id)
+
+    def visit_Subscript(self, node):
+        return ast.Constant(ast.get_source_segment(self.source, node))
+
+    def visit_Call(self, node):
+        return ast.Constant(dict([self.call(node)])) if node.keywords else self.visit_Subscript(node)
+
+    def visit_UnaryOp(self, node):
+        return ast.Constant({ast.UAdd: 1, ast.USub: -1}[type(node.op)] * self.number(node.operand))
+
+    def visit_BinOp(self, node):
+        left, right = self.number(node.left), self.number(node.right)
+        if isinstance(node.op, ast.Div):
+            return ast.Constant(left / right)
+        return ast.Constant({ast.Add: left + right, ast.Sub: left - right, ast.Mult: left * right}[type(node.op)])
+
+
+def python_calls(text):
+    body = ast.parse(text, mode="eval").body
+    return map(ToLiteral(text).call, body.elts if type(body) in (ast.List, ast.Tuple) else [body])
+
+
+def native_calls(text):
+    items = strict_json(text)
+    assert isinstance(items, list)
+    return [(name, strict_json(arguments)) for item in items for name, arguments in [[*item.items()][0]]]
+
+
+def json_calls(text):
+    items = strict_json(text) if is_json(text) and text.lstrip().startswith("[") else []
+    return [(item["function"], item["parameters"]) for item in items if isinstance(item, dict)]
+
+
+def xml_calls(text, verbose):
+    converters = {"integer": int, "float": float, "boolean": lambda raw: raw.lower() == "true", "null": lambda _: None}
+    converters |= dict.fromkeys(["array", "tuple", "object", "dict"], literal)
+    for function in ElementTree.fromstring(text).findall("function"):
+        path = "params[1]/param" if verbose and function.find("params") is not None else "param"
+        raw = {param: param.get("value", "") if verbose else (param.text or "").strip() for param in function.findall(path)}
+        arguments = {param.attrib["name"]: converters.get(param.get("type"), str)(raw[param]) for param in raw}
+        yield function.attrib["name"], arguments
+
+
+def tagged_calls(text):
+    for block in filter(is_json, re.findall(r"(?s)<tool_call>\n(.*?)\n</tool_call>", text)):
+        call = strict_json(block)
+        assert isinstance(call["arguments"], dict)
+        yield call["name"], call["arguments"]
+
+
+def joined_calls(text):
+    calls = strict_json(text) if is_json(text) else list(map(strict_json, text.split(";")))
+    return [(call["name"], call["arguments"]) for call in (calls if isinstance(calls, list) else [calls])]
+
+
+READERS = {
+    "python": python_calls,
+    "native": native_calls,
+    "json": json_calls,
+    "verbose_xml": lambda text: xml_calls(text, True),
+    "concise_xml": lambda text: xml_calls(text, False),
+    "tagged": tagged_calls,
+    "joined": joined_calls,
+}
+
+
 def read_calls(reply, syntax, tagged=False):
     """The status of a reply and, if it is ok, its calls."""
-    return parse_calls(call_text(reply, syntax, tagged), syntax)
+    text, read = reply if syntax in ("tagged", "joined") else call_text(reply, syntax, tagged), READERS[syntax]
+    try:
+        assert isinstance(text, str)
+        with warnings.catch_warnings(action="ignore"):
+            calls = list(read(text))
+        assert all(isinstance(name, str) for name, _ in calls)
+    except Exception:
+        return "failed", None
+    return ("ok", calls) if all(isinstance(given, dict) for _, given in calls) else ("wrong_format", None)
+
+
+def described(value):
+    """A value's kind and its compact JSON."""
+    kinds = {str: "string", int: "integer", float: "float", bool: "boolean", list: "list", dict: "dict"}
+    text = json.dumps(json.loads(json.dumps(value)), ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    return kinds.get(type(value), "null"), text.encode(errors="backslashreplace").decode()
+
+
+def typed(calls):
+    """Calls with each argument as its name, kind and compact JSON."""
+    return calls and [(name, [(param, *described(value)) for param, value in given.items()]) for name, given in calls]

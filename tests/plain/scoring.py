@@ -1,7 +1,4 @@
-"""Verdicts on model replies, one reply at a time.
-
-Calls are read with the library's parser, which has example-based tests of its own.
-"""
+"""Verdicts on model replies, one reply at a time."""
 
 import re
 from collections import Counter
@@ -91,7 +88,7 @@ class Reply:
         self.key, self.category = (write["model"], write["entry_id"]), entry["category"]
         self.value = parse(write["result"])
         asked, self.tagged = (entry["format"] or ("python", False))[:2]
-        self.syntax = "native" if model["is_fc_model"] else asked
+        self.syntax = model.get("decoder") or ("native" if model["is_fc_model"] else asked)
         self.convert = {"simple_java": literals.java, "simple_javascript": literals.javascript}.get(entry["dataset"])
         words = {"multi_turn": "multi_turn", "web_search": "agentic", "memory": "agentic", "relevance": "relevance"}
         fallback = "parallel" if "parallel" in entry["dataset"] else "single"

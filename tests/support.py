@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from importlib.resources import files
@@ -79,6 +80,13 @@ def records(table: DataFrame):
     return table.toArrow().to_pylist()
 
 
+def runs_python(table: DataFrame) -> bool:
+    """Whether a table's plan has a Python step. No checkpoint may hide a part of that plan."""
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan
+    return bool(re.search("Python|Pandas|Arrow", plan))
+
+
 def _plain(value):
     if isinstance(value, (dict, list, tuple)):
         return tuple(map(_plain, value.values() if isinstance(value, dict) else value))

@@ -1,17 +1,13 @@
 """Each step of scoring against a reply-by-reply statement of its rules."""
 
-import json
-
 import pytest
 
 from callgauge.plans import checks, decoding
 from tests.odd_rows import JAVA_LITERALS, JS_LITERALS, case, model, write
 from tests.plain import literals, scoring
-from tests.plain.replies import read_calls
+from tests.plain.replies import described, read_calls, typed
 from tests.plain.testset import items, parse, part
-from tests.support import assert_same, records
-
-KIND_NAMES = {str: "string", int: "integer", float: "float", bool: "boolean", list: "list", dict: "dict"}
+from tests.support import assert_same, records, runs_python
 
 
 @pytest.fixture(scope="module")
@@ -19,11 +15,6 @@ def replies(data):
     return scoring.matched(data)
 
 
-def described(value):
-    text = json.dumps(json.loads(json.dumps(value)), ensure_ascii=False, sort_keys=True, separators=(",", ":"))
-    return KIND_NAMES.get(type(value), "null"), text
-
-
 def declared_tags(reply):
     doc = next(iter(items(reply.entry["function_docs"])), None)
     declared = part(doc, "parameters", "properties", of=dict) or {}
@@ -34,13 +25,10 @@ def declared_tags(reply):
 
 @pytest.mark.parametrize("syntax", ["native", "python", "json", "xml"])
 def test_decoding(spark, data, replies, syntax):
-    def typed(found):
-        return (
-            found and [(name, [(param, *described(value)) for param, value in given.items()]) for name, given in found]
-        )
-
     expected = [(*r.key, r.status, typed(r.calls)) for r in replies if r.single_turn and r.syntax.endswith(syntax)]
-    assert_same(getattr(decoding, f"decode_{syntax}_calls")(spark, data.path), expected)
+    found = getattr(decoding, f"decode_{syntax}_calls")(spark, data.path)
+    assert_same(found, expected)
+    assert runs_python(found) == (syntax == "python")
 
 
 def test_values_that_utf8_or_json_cannot_hold_do_not_stop_decoding(spark, make_data):
