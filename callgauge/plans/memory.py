@@ -58,11 +58,11 @@ _REPLAYED = f"""{SNAPSHOT_SCHEMA}, epoch bigint, op string, text string, embeddi
 _BATCH_ROWS = 2000
 
 
-def _refusal(step, entry: str | None, entries: dict) -> str | None:
+def _refusal(backend: str, tier: str, step, entry: str | None, entries: dict) -> str | None:
     """The first reason for which a store refuses a change, if any. The backends check in different orders."""
-    capacity, longest = CORE_LIMITS if step.tier == "core" else ARCHIVE_LIMITS
+    capacity, longest = CORE_LIMITS if tier == "core" else ARCHIVE_LIMITS
     full, too_long = len(entries) >= capacity, len(step.text) > longest
-    if step.op == "add" and step.backend == "kv":
+    if step.op == "add" and backend == "kv":
         checks = {"full": full, "too_long": too_long, "bad_key": not step.key_fits, "duplicate_key": entry in entries}
     elif step.op == "add":
         checks = {"too_long": too_long, "full": full}
@@ -73,6 +73,25 @@ def _refusal(step, entry: str | None, entries: dict) -> str | None:
     return next(filter(checks.get, checks), None)
 
 
+def apply_change(backend: str, tier: str, step, entries: dict, next_slot: int, *extras) -> tuple[str | None, int]:
+    """Change a store's `entries` in place. Returns why that was refused, if it was, and the next free slot.
+
+    An entry holds its name, its text, the id of the operation that set it, and any `extras`.
+    """
+    takes_slot = step.op == "add" and backend == "vector"
+    entry = str(next_slot) if takes_slot else step.entry
+    if refusal := _refusal(backend, tier, step, entry, entries):
+        return refusal, next_slot
+    if step.op == "clear":
+        entries.clear()
+        return None, 0
+    if step.op == "remove":
+        del entries[entry]
+    else:
+        entries[entry] = (entry, step.text, step.op_id, *extras)
+    return None, next_slot + takes_slot
+
+
 def _replay_store(steps: Iterator) -> Iterator[dict]:
     """One store's steps in order: the outcome of each change, what each search saw, and a final snapshot."""
     entries, next_slot = {}, 0
@@ -84,18 +103,10 @@ def _replay_store(steps: Iterator) -> Iterator[dict]:
         elif step.op == "search":
             yield row | {"entries": list(entries.values()), "text": step.text, "embedding": step.embedding}
         else:
-            takes_slot = step.op == "add" and step.backend == "vector"
-            entry = str(next_slot) if takes_slot else step.entry
-            refusal = _refusal(step, entry, entries)
-            if step.op == "clear":
-                entries, next_slot = {}, 0
-            elif step.op == "remove":
-                entries.pop(entry, None)
-            elif not refusal:
-                entries[entry] = (entry, step.text, op_id, step.embedding)
-                if takes_slot:
-                    row["new_slot"], next_slot = next_slot, next_slot + 1
-            yield row | {"outcome": refusal or "ok", "size_after": len(entries)}
+            free_slot = next_slot
+            refusal, next_slot = apply_change(step.backend, step.tier, step, entries, free_slot, step.embedding)
+            new_slot = free_slot if next_slot > free_slot else None
+            yield row | {"outcome": refusal or "ok", "new_slot": new_slot, "size_after": len(entries)}
     yield {"op": "snapshot", "time": time, "op_id": op_id, "next_slot": next_slot, "entries": list(entries.values())}
 
 
@@ -157,6 +168,17 @@ def _continue_from(steps: DataFrame, snapshot: DataFrame, few_stores: bool = Fal
     )
 
 
+def as_steps(ops: DataFrame) -> DataFrame:
+    """The changes and searches of the known backends, with their `time` in microseconds and the `entry` they name."""
+    entry = F.when(F.col("backend") == "kv", F.col("mem_key")).otherwise(F.col("slot").cast("string"))
+    return (
+        ops.where(F.col("backend").isin("kv", "vector") & F.col("op").isin(*CHANGES, "search"))
+        .fillna("", ["mem_key", "text"])
+        .withColumns({"time": F.unix_micros("ts"), "entry": entry, "key_fits": F.col("mem_key").rlike(KEY_PATTERN)})
+        .select(*STORE, "time", "op_id", "op", "entry", "key_fits", "text", "embedding")
+    )
+
+
 def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     """Apply operations by time and id, to empty stores or to those of an earlier `snapshot`.
 
@@ -166,13 +188,7 @@ def replay_operations(ops: DataFrame, snapshot: DataFrame | None = None) -> Data
     """
     spark = ops.sparkSession
     ensure_checkpoint_dir(spark)
-    entry = F.when(F.col("backend") == "kv", F.col("mem_key")).otherwise(F.col("slot").cast("string"))
-    steps = (
-        ops.where(F.col("backend").isin("kv", "vector") & F.col("op").isin(*CHANGES, "search"))
-        .fillna("", ["mem_key", "text"])
-        .withColumns({"time": F.unix_micros("ts"), "entry": entry, "key_fits": F.col("mem_key").rlike(KEY_PATTERN)})
-        .select(*STORE, "time", "op_id", "op", "entry", "key_fits", "text", "embedding")
-    )
+    steps = as_steps(ops)
     if snapshot is None:
         snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA).limit(0)
 

@@ -4,16 +4,17 @@ A stream processes the files that are there and stops, or with an interval in `e
 again with the same `state_dir`, it resumes. Late and repeated rows do not change its result. While it runs,
 the matching `live_*` job reads what it has published.
 
-Each micro-batch writes its tables into a version folder of `state_dir` that bears its number, and reads only
-the versions before it. If Spark repeats a batch after a stop, it therefore writes the same rows again. Small
-tables are written whole by every batch. Those that grow with the stream are a `_History`, of which a batch reads
-and rewrites only the buckets that its own rows touch.
+What a stream needs for the usual rows is bounded per key, and mostly lies in Spark's state store. For the rows that
+come too late for that, it also appends its input to a plain Parquet *archive*, partitioned by time or by key, of which
+a batch reads only the partitions that those rows belong to.
+
+Each micro-batch publishes into a version folder of `state_dir` that bears its number, and reads only the versions
+before it. If Spark repeats a batch after a stop, it therefore publishes the same rows again. It then also archives its
+rows twice, which does no more harm than any other repeated row.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,78 +22,66 @@ from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS
 from callgauge.operators.ranking import groups_fit_a_task
 from callgauge.plans.arena import UNKNOWN_AGENT
 from callgauge.plans.checks import judge_results
-from callgauge.plans.memory import CHANGES, SNAPSHOT_SCHEMA, STORE, replay_operations
+from callgauge.plans.memory import CHANGES, STORE, as_steps, replay_operations
 from callgauge.plans.ratings import category_games, sequential_elo
 from callgauge.plans.testset import list_entries
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
 from callgauge.sources.schemas import AGENT_RUNS, BATTLES, EVAL_CASES, MEMORY_OPS, MODEL_REGISTRY, MODEL_RESULTS
+from callgauge.streaming.state import REPAIRS, STORE_CONTENTS, score_changes, store_updates
 
-# Histories are bucketed by a hash of their key, or by the hour.
-KEY_BUCKETS = 4096
 HOUR_MICROS = 3600 * 10**6
+DAY_MICROS = 24 * HOUR_MICROS
+
+# The archive of memory operations has so many partitions, by a hash of the store.
+STORE_BUCKETS = 64
 
-VERDICTS = """
-    model string, category string, entry_id string,
-    verdict struct<written_at: timestamp, write_id: bigint, valid: boolean>"""
+VERDICTS = "model string, category string, entry_id string, time bigint, write_id bigint, valid boolean"
 SCORES = "model string, category string, correct_count bigint, total_count bigint, accuracy double"
-GAMES = "pool string, time bigint, battle_id bigint, a string, b string, score double"
 RATINGS = "category string, stage string, agent string, rating double, battles bigint, horizon bigint"
-STORES = f"{SNAPSHOT_SCHEMA}, batch bigint"
-RUNS = "run_id bigint, ts timestamp, failed boolean, failed_agent string"
-WINDOWS = "window_start timestamp, runs bigint, failures bigint, failing_agents bigint"
+WINDOWS = "window_start timestamp, failed_agent string, runs bigint, failures bigint"
 FEED = "run_id bigint, feed_no int, ts timestamp, agent string, output string"
 
+# A stream of rows, and what is done with each micro-batch of them and its number.
+Step = tuple[DataFrame, Callable[[DataFrame, int], None]]
+
+
+def _run(state_dir: str, every: str | None, **steps: Step) -> None:
+    """Run streaming queries, each with its checkpoint under its name: one after another, or with `every` all at once."""
+    queries = []
+    try:
+        for name, (rows, apply_batch) in steps.items():
+            queries.append(
+                rows.writeStream.outputMode("update")
+                .foreachBatch(apply_batch)
+                .option("checkpointLocation", f"{state_dir}/{name}")
+                .trigger(processingTime=every, availableNow=None if every else True)
+                .start()
+            )
+            if not every:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
-def _last_written(spark: SparkSession, state_dir: str, table: str, before: int | None = None) -> list[str]:
-    """The path of a table's newest version, or of the newest `before` a batch; no path if there is none."""
+
+def _published(spark: SparkSession, state_dir: str, table: str, before: int | None = None) -> list[str]:
+    """The paths of a table's versions, or of those `before` a batch, oldest first."""
     versions = finished_versions(spark, state_dir, table)
-    return [f"{folder}/{table}" for number, folder in versions.items() if before is None or number < before][-1:]
+    return [f"{folder}/{table}" for number, folder in versions.items() if before is None or number < before]
 
 
-class _History:
-    """A table that grows with the stream, as it stands now or `before` a batch.
+def _last_written(spark: SparkSession, state_dir: str, table: str, before: int | None = None) -> list[str]:
+    """The path of a table's newest version, or of the newest `before` a batch; no path if there is none."""
+    return _published(spark, state_dir, table, before)[-1:]
 
-    Every row belongs to a bucket, and every batch adds one part with the rows of its buckets. A small list says
-    which parts hold which bucket, so others are never opened. A batch takes over a bucket's older parts while they
-    are no larger than twice what it has gathered. So a bucket of n rows lies in about log n parts at most, and
-    each row is rewritten about that often.
-    """
 
-    def __init__(self, spark: SparkSession, state_dir: str, table: str, schema: str, before: int | None = None):
-        self.spark, self.table, self.schema = spark, table, f"{schema}, bucket bigint"
-        self.parts = defaultdict(list)
-        for listing in _last_written(spark, state_dir, f"{table}_parts", before):
-            for bucket, rows, path in sorted(spark.read.parquet(listing).collect(), reverse=True):
-                self.parts[bucket].append((rows, path))
-
-    def _scan(self, parts: dict[int, list[tuple[int, str]]]) -> DataFrame:
-        paths = sorted({path for own in parts.values() for _, path in own})
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if parts is self.parts else rows.where(F.col("bucket").isin([*filter(parts.get, parts)]))
-
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The rows of some buckets, or of all. A row that a later part has taken over may come more than once."""
-        parts = self.parts if buckets is None else {bucket: self.parts[bucket] for bucket in buckets}
-        return self._scan(parts).drop("bucket")
-
-    def add(self, rows: DataFrame, bucket: Column, batch_dir: str, merge: Callable[[DataFrame], DataFrame]) -> set[int]:
-        """Write a batch's rows and return their buckets. `merge` drops the repeated and the superseded rows."""
-        arrived, taken_over = dict(rows.groupBy(bucket).count().collect()), defaultdict(list)
-        for number, size in arrived.items():
-            older = self.parts[number]
-            while older and older[-1][0] <= 2 * size:
-                size += older[-1][0]
-                taken_over[number].append(older.pop())
-            older.append((size, f"{batch_dir}/{self.table}"))
-
-        # Sorted by bucket, a part lets Parquet skip the buckets that a reader has not asked for.
-        merged = merge(rows.unionByName(self._scan(taken_over).drop("bucket")))
-        merged.withColumn("bucket", bucket).sortWithinPartitions("bucket").write.parquet(f"{batch_dir}/{self.table}")
-        listed = [(number, size, path) for number, own in self.parts.items() for size, path in own]
-        listing = pa.array(listed, pa.struct({"bucket": pa.int64(), "rows": pa.int64(), "path": pa.string()}))
-        listing = self.spark.createDataFrame(pa.Table.from_struct_array(listing))
-        listing.coalesce(1).write.parquet(f"{batch_dir}/{self.table}_parts")
-        return set(arrived)
+def _archive(spark: SparkSession, rows: DataFrame, path: str, **partition: Column) -> DataFrame:
+    """Append rows to the archive at `path`, and return all of it. A filter on the `partition` column prunes files."""
+    rows = rows.withColumns(partition)
+    rows.write.partitionBy(*partition).mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stream_category_accuracy(
@@ -104,52 +93,38 @@ def stream_category_accuracy(
 ) -> DataFrame:
     """Judge replies as their files arrive, and update the `scores` per model and category after each batch.
 
-    A write replaces the verdict for its model and entry only if it is newer. Scores move by the difference
-    between old and new verdicts; nothing is counted afresh.
+    One query judges each batch like any table of replies, and appends the `verdicts` to a log. A second one follows
+    that log with keyed state: a write replaces the verdict for its model and entry only if it is newer. Scores move by
+    the difference between old and new verdicts, and no earlier file is ever read again.
     """
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_folder(spark)
     entries = list_entries(spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet"))
     registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
-    arriving = spark.readStream.schema(MODEL_RESULTS).option("maxFilesPerTrigger", files_per_batch)
-    key = ["model", "category", "entry_id"]
+    arriving = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # A stream copies the session's settings when it starts, which is before the first reply is parsed.
     spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
 
-    def newest(verdicts: DataFrame) -> DataFrame:
-        return verdicts.groupBy(*key).agg(F.max("verdict").alias("verdict"))
-
-    def apply_batch(writes: DataFrame, batch: int) -> None:
-        batch_dir = new_version(spark, state_dir, batch)
-        before, after = (_History(spark, state_dir, "verdicts", VERDICTS, batch) for _ in range(2))
-        scores = spark.read.schema(SCORES).parquet(*_last_written(spark, state_dir, "scores", batch))
-
+    def judge(writes: DataFrame, _: int) -> None:
         answered = entries.join(writes.select("entry_id").distinct(), "entry_id", "left_semi")
-        verdict = F.struct("written_at", "write_id", "valid").alias("verdict")
-        written = judge_results(writes, answered, registry).select(*key, verdict).checkpoint()
-        touched = after.add(written, F.pmod(F.xxhash64("model", "category"), KEY_BUCKETS), batch_dir, newest)
+        judged = judge_results(writes, answered, registry).select(
+            "model", "category", "entry_id", F.unix_micros("written_at").alias("time"), "write_id", "valid"
+        )
+        judged.hint("rebalance").write.mode("append").parquet(f"{state_dir}/verdicts")
 
-        earlier = newest(before.read(touched).join(written, key, "left_semi")).withColumnRenamed("verdict", "earlier")
-        gain = F.col("verdict.valid").cast("bigint") - F.col("earlier.valid").eqNullSafe(True).cast("bigint")
+    def add_up(changes: DataFrame, batch: int) -> None:
+        scores = spark.read.schema(SCORES).parquet(*_last_written(spark, state_dir, "scores", batch))
         updated = (
-            written.join(earlier, key, "left")
-            .where(F.col("earlier").isNull() | (F.col("verdict") > F.col("earlier")))
-            .withColumns({"correct_count": gain, "total_count": F.col("earlier").isNull().cast("bigint")})
-            .unionByName(scores, allowMissingColumns=True)
+            changes.unionByName(scores.drop("accuracy"))
             .groupBy("model", "category")
             .agg(F.sum("correct_count").alias("correct_count"), F.sum("total_count").alias("total_count"))
             .withColumn("accuracy", F.col("correct_count") / F.col("total_count"))
         )
-        updated.write.parquet(f"{batch_dir}/scores")
-
-    query = (
-        arriving.parquet(f"{data_dir}/model_results.parquet*")
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
-    query.awaitTermination()
+        updated.write.parquet(f"{new_version(spark, state_dir, batch)}/scores")
+
+    replies = arriving.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet*")
+    verdicts = arriving.schema(VERDICTS).parquet(f"{state_dir}/verdicts*")
+    _run(state_dir, every, judging=(replies, judge), scoring=(score_changes(verdicts), add_up))
     return live_category_accuracy(spark, state_dir)
 
 
@@ -168,50 +143,52 @@ def stream_elo(
 ) -> DataFrame:
     """Rate the agents of each category by Elo as votes arrive, publishing `ratings` after each batch.
 
-    A late vote takes its proper place in the order. To that end, ratings are kept in two stages: live, and
-    settled at a horizon `usual_lateness_hours` behind the newest vote. A batch replays only the games since
-    that horizon. A vote that is later still is not dropped: its category is replayed from the start.
+    A late vote takes its proper place in the order. To that end, ratings are also *settled* at a horizon
+    `usual_lateness_hours` behind the newest vote, and each day's last settled ratings are kept. A batch replays a
+    category from the last horizon before its earliest new vote. The ratings are a table and not keyed state, because
+    a category can have more games than one task should play.
     """
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_folder(spark)
     arriving = spark.readStream.schema(BATTLES).option("maxFilesPerTrigger", files_per_batch)
-    lateness = round(usual_lateness_hours * 3600 * 1e6)
+    lateness, horizon = round(usual_lateness_hours * HOUR_MICROS), F.col("horizon")
     stage, staged_pool = F.explode(F.lit(["live", "settled"])), F.concat_ws(":", "stage", "category")
 
+    def day_of(time: str) -> Column:
+        return F.floor(F.col(time) / DAY_MICROS)
+
     def apply_batch(battles: DataFrame, batch: int) -> None:
-        batch_dir = new_version(spark, state_dir, batch)
-        history = _History(spark, state_dir, "games", GAMES, batch)
         ratings = spark.read.schema(RATINGS).parquet(*_last_written(spark, state_dir, "ratings", batch))
         settled = ratings.where(F.col("stage") == "settled")
-
         arrived = category_games(battles).checkpoint()
-        history.add(arrived, F.floor(F.col("time") / HOUR_MICROS), batch_dir, lambda games: games.distinct())
+        history = _archive(spark, arrived, f"{state_dir}/games", day=day_of("time"))
 
-        # Per category with new games: the time to `resume` from (null for the start), and the next `horizon`.
+        # Per category with new games: the horizon to `resume` from (null for the start), and the `next` one.
         spans = (
             arrived.groupBy(F.col("pool").alias("category"))
             .agg(F.min("time").alias("earliest"), F.max("time").alias("newest"))
-            .join(settled.groupBy("category").agg(F.max("horizon").alias("reached")), "category", "left")
-            .select(
-                "category",
-                F.when(F.col("earliest") >= F.col("reached"), F.col("reached")).alias("resume"),
-                F.greatest("reached", F.col("newest") - lateness).alias("horizon"),
+            .join(settled.select("category", "horizon").distinct(), "category", "left")
+            .groupBy("category")
+            .agg(
+                F.max(F.when(horizon <= F.col("earliest"), horizon)).alias("resume"),
+                F.max(F.greatest(horizon, F.col("newest") - lateness)).alias("next"),
             )
             .checkpoint()
         )
-        since = spans.agg(F.when(F.count("resume") == F.count("*"), F.min("resume"))).first()[0]
+        since = spans.agg(F.when(F.count("resume") == F.count("*"), F.min(day_of("resume")))).first()[0]
         games = (
-            history.read([hour for hour in history.parts if since is None or hour >= since // HOUR_MICROS])
+            (history if since is None else history.where(F.col("day") >= since))
             .withColumnRenamed("pool", "category")
             .join(F.broadcast(spans) if groups_fit_a_task(spans) else spans, "category")
             .where(F.col("resume").isNull() | (F.col("time") >= F.col("resume")))
             .distinct()
             .withColumn("stage", stage)
-            .where((F.col("stage") == "live") | (F.col("time") < F.col("horizon")))
+            .where((F.col("stage") == "live") | (F.col("time") < F.col("next")))
             .withColumn("pool", staged_pool)
         )
+        still_valid = settled.join(spans, "category").where(horizon <= F.col("resume"))
         start = (
-            settled.join(spans.where(F.col("resume").isNotNull()), "category", "left_semi")
+            still_valid.where(horizon == F.col("resume"))
             .withColumn("stage", stage)
             .withColumns({"pool": staged_pool, "player": F.col("agent")})
         )
@@ -219,20 +196,15 @@ def stream_elo(
         replayed = (
             sequential_elo(games, start)
             .withColumns({"stage": stage_and_category[0], "category": stage_and_category[1], "agent": F.col("player")})
-            .join(spans, "category")
+            .join(spans.withColumnRenamed("next", "horizon"), "category")
             .select(*ratings.columns)
         )
-        replayed.unionByName(ratings.join(spans, "category", "left_anti")).write.parquet(f"{batch_dir}/ratings")
-
-    query = (
-        arriving.parquet(f"{data_dir}/battles.parquet*")
-        .select("battle_id", "ts", "agent_a", "agent_b", "rating")
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
-    query.awaitTermination()
+        of_earlier_days = still_valid.where(day_of("horizon") < day_of("next")).select(*ratings.columns)
+        kept = of_earlier_days.unionByName(ratings.join(spans, "category", "left_anti"))
+        replayed.unionByName(kept).write.parquet(f"{new_version(spark, state_dir, batch)}/ratings")
+
+    votes = arriving.parquet(f"{data_dir}/battles.parquet*").select("battle_id", "ts", "agent_a", "agent_b", "rating")
+    _run(state_dir, every, progress=(votes, apply_batch))
     return live_elo(spark, state_dir)
 
 
@@ -242,75 +214,63 @@ def live_elo(spark: SparkSession, state_dir: str) -> DataFrame:
     return ratings.where(F.col("stage") == "live").select("category", "agent", "rating", "battles")
 
 
-def _newest_stores(versions: DataFrame) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*STORE).orderBy(F.desc("batch")))
-    return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-
 def stream_memory_state(
     spark: SparkSession,
     data_dir: str,
     state_dir: str | None = None,
     files_per_batch: int = 1000,
     every: str | None = None,
+    reorder_steps: int = 256,
 ) -> DataFrame:
     """Apply memory operations as they arrive, publishing the changed `stores` after each batch.
 
-    A store continues from its published contents. If an operation arrives behind ones already applied, it
-    may change which of those succeed, so that store alone is replayed from its history. Returns the entries
-    that are left.
+    Each store is keyed state that can put a late operation in its place among the last `reorder_steps`. One that is
+    later still may change which of the settled ones succeeded. That store alone is then replayed from the archive, and
+    the outcome is fed back into the stream as a *repair*, which the next batch publishes. Returns the entries left.
     """
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_folder(spark)
     arriving = spark.readStream.schema(MEMORY_OPS).option("maxFilesPerTrigger", files_per_batch)
-    bucket = F.pmod(F.xxhash64(*STORE), KEY_BUCKETS)
-
-    def apply_batch(ops: DataFrame, batch: int) -> None:
-        batch_dir = new_version(spark, state_dir, batch)
-        operations = _History(spark, state_dir, "operations", MEMORY_OPS, batch)
-        stores = _History(spark, state_dir, "stores", STORES, batch)
-
-        arrived = ops.dropDuplicates(["op_id"]).checkpoint()
-        buckets = operations.add(arrived, bucket, batch_dir, lambda known: known.dropDuplicates(["op_id"]))
-        earliest = F.min(F.struct(F.unix_micros("ts").alias("time"), "op_id")).alias("earliest")
-        touched = (
-            _newest_stores(stores.read(buckets).join(arrived.groupBy(*STORE).agg(earliest), STORE))
-            .withColumn("overtaken", F.col("earliest") < F.struct("time", "op_id"))
-            .drop("batch", "earliest")
-            .checkpoint()
-        )
-        overtaken, in_order = touched.where(F.col("overtaken")), touched.where(~F.col("overtaken")).drop("overtaken")
-        past = operations.read(row[0] for row in overtaken.select(bucket).distinct().collect())
-        changed = (
-            replay_operations(past.join(overtaken, STORE, "left_semi").unionByName(arrived), in_order)
-            .where(F.col("op") == "snapshot")
-            .select(*in_order.columns, F.lit(batch).cast("bigint").alias("batch"))
-            .checkpoint()
-        )
-        stores.add(changed, bucket, batch_dir, _newest_stores)
-
-    query = (
-        arriving.parquet(f"{data_dir}/memory_ops.parquet*")
-        .where(F.col("op").isin(CHANGES))
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
-    query.awaitTermination()
+    bucket = F.pmod(F.xxhash64(*STORE), STORE_BUCKETS)
+
+    ops = arriving.parquet(f"{data_dir}/memory_ops.parquet*").where(F.col("op").isin(CHANGES))
+    ops = ops.withColumn("embedding", F.lit(None).cast("array<float>"))
+    repairs = spark.readStream.schema(REPAIRS).parquet(f"{state_dir}/repairs*")
+    updates = store_updates(as_steps(ops), repairs, reorder_steps)
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        nonlocal has_unread_input
+        rows = rows.checkpoint()
+        arrived, updated = rows.dropna(subset="op").select(*ops.columns), rows.where(F.col("op").isNull())
+        history = _archive(spark, arrived, f"{state_dir}/operations", bucket=bucket)
+
+        requests = updated.dropna(subset="ticket").select(*STORE, "ticket", F.struct("time", "op_id").alias("horizon"))
+        if buckets := [row[0] for row in requests.select(bucket).distinct().collect()]:
+            past = (
+                history.where(F.col("bucket").isin(buckets))
+                .join(F.broadcast(requests) if groups_fit_a_task(requests) else requests, STORE)
+                .where(F.struct(F.unix_micros("ts").alias("time"), "op_id") <= F.col("horizon"))
+            )
+            replayed = replay_operations(past).where(F.col("op") == "snapshot").join(requests, STORE)
+            replayed.select(*repairs.columns).write.mode("append").parquet(f"{state_dir}/repairs")
+            has_unread_input = True
+        contents = updated.select(*STORE, "entries", F.lit(batch).cast("bigint").alias("batch"))
+        contents.write.parquet(f"{new_version(spark, state_dir, batch)}/stores")
+
+    has_unread_input = True
+    while has_unread_input:
+        has_unread_input = False
+        _run(state_dir, every, progress=(updates.unionByName(ops, allowMissingColumns=True), apply_batch))
+        # A running stream that was stopped only takes in its last repairs.
+        every = None
     return live_memory_state(spark, state_dir)
 
 
 def live_memory_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read the entries of the stores that `stream_memory_state` has published so far."""
-    stores = _newest_stores(_History(spark, state_dir, "stores", STORES).read())
-    return stores.select(*STORE, F.inline("entries")).drop("embedding")
-
-
-def _newest_counts(versions: DataFrame) -> DataFrame:
-    """A window's counts only ever grow, so its highest are its latest."""
-    highest = (F.max(name).alias(name) for name in ("runs", "failures", "failing_agents"))
-    return versions.groupBy("window_start").agg(*highest)
+    versions = spark.read.schema(f"{STORE_CONTENTS}, batch bigint").parquet(*_published(spark, state_dir, "stores"))
+    age = F.row_number().over(Window.partitionBy(*STORE).orderBy(F.desc("batch")))
+    return versions.withColumn("age", age).where(F.col("age") == 1).select(*STORE, F.inline("entries"))
 
 
 def stream_success_rate(
@@ -321,65 +281,79 @@ def stream_success_rate(
     every: str | None = None,
     window: str = "30 minutes",
     slide: str = "5 minutes",
+    usual_lateness_hours: float = 6.0,
 ) -> DataFrame:
     """Give success and failure rates per sliding window, publishing the changed `windows` after each batch.
 
-    A run counts once, in its own windows, however late it is. The runs are kept by the hour, and a batch counts the
-    windows that it touches afresh from those hours alone. So nothing piles up in memory, and nothing expires.
+    Spark drops repeats and counts the windows under a watermark `usual_lateness_hours` behind the newest run, so its
+    state stops growing. It ignores what comes later than that. So a window that began before the watermark is
+    counted afresh from the archive whenever a run falls into it, and every run counts once however late it is.
     """
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_folder(spark)
     arriving = spark.readStream.schema(AGENT_RUNS).option("maxFilesPerTrigger", files_per_batch)
     failed, in_window = ~F.col("is_success").eqNullSafe(True), F.window("ts", window, slide)
+    lateness_seconds = round(usual_lateness_hours * 3600)
 
     def hour_of(moment: str) -> Column:
         return F.floor(F.unix_micros(moment) / HOUR_MICROS)
 
-    def apply_batch(runs: DataFrame, batch: int) -> None:
-        batch_dir = new_version(spark, state_dir, batch)
-        history = _History(spark, state_dir, "runs", RUNS, batch)
-        history.add(runs, hour_of("ts"), batch_dir, lambda known: known.distinct())
-
-        touched = runs.select(in_window).distinct().checkpoint()
-        hours = touched.select(F.explode(F.sequence(hour_of("window.start"), hour_of("window.end")))).distinct()
-        counted = (
-            history.read(row[0] for row in hours.collect())
-            .distinct()
-            .groupBy(in_window)
-            .agg(
-                F.count("*").alias("runs"),
-                F.count_if("failed").alias("failures"),
-                F.count_distinct("failed_agent").alias("failing_agents"),
-            )
-            .join(touched, "window", "left_semi")
-            .select(F.col("window.start").alias("window_start"), "runs", "failures", "failing_agents")
-            .checkpoint()
+    def count_windows(runs: DataFrame) -> DataFrame:
+        # A stream cannot count distinct agents, so each window has a row per failing agent, and one for the rest.
+        return (
+            runs.dropDuplicates(["run_id", "ts"])
+            .groupBy(in_window, "failed_agent")
+            .agg(F.count("*").alias("runs"), F.count_if("failed").alias("failures"))
+            .select(F.col("window.start").alias("window_start"), "failed_agent", "runs", "failures")
         )
-        windows = _History(spark, state_dir, "windows", WINDOWS, batch)
-        windows.add(counted, hour_of("window_start"), batch_dir, _newest_counts)
 
-    query = (
-        arriving.parquet(f"{data_dir}/agent_runs.parquet*")
-        .select("run_id", "ts", failed.alias("failed"), F.when(failed, F.col("agent")).alias("failed_agent"))
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
+    runs = arriving.parquet(f"{data_dir}/agent_runs.parquet*").select(
+        "run_id", "ts", failed.alias("failed"), F.when(failed, F.col("agent")).alias("failed_agent")
     )
-    query.awaitTermination()
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        rows = rows.checkpoint()
+        arrived, counted = rows.dropna(subset="ts").select(*runs.columns), rows.dropna(subset="window_start")
+        newest = arrived.agg(F.unix_micros(F.max("ts"))).first()[0]
+        if newest is None:
+            return
+        history = _archive(spark, arrived, f"{state_dir}/runs", hour=hour_of("ts"))
+
+        watermark = newest - lateness_seconds * 10**6
+        for path in _last_written(spark, state_dir, "watermark", batch):
+            reached = spark.read.schema("id bigint").parquet(path).first()[0]
+            closing = arrived.select(in_window).where(F.unix_micros("window.start") <= reached).distinct().checkpoint()
+            hours = closing.select(F.explode(F.sequence(hour_of("window.start"), hour_of("window.end")))).distinct()
+            recounted = count_windows(history.where(F.col("hour").isin([row[0] for row in hours.collect()])))
+            recounted = recounted.join(closing, F.col("window_start") == F.col("window.start"), "left_semi")
+            counted, watermark = counted.unionByName(recounted, allowMissingColumns=True), max(watermark, reached)
+
+        batch_dir = new_version(spark, state_dir, batch)
+        spark.range(watermark, watermark + 1, numPartitions=1).write.parquet(f"{batch_dir}/watermark")
+        counted.drop("run_id", "ts", "failed").write.parquet(f"{batch_dir}/windows")
+
+    on_time = count_windows(runs.withWatermark("ts", f"{lateness_seconds} seconds"))
+    _run(state_dir, every, progress=(on_time.unionByName(runs, allowMissingColumns=True), apply_batch))
     return live_success_rate(spark, state_dir)
 
 
 def live_success_rate(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read the windows that `stream_success_rate` has published so far, with their rates in percent."""
-    runs, failures = F.col("runs"), F.col("failures")
-    return _newest_counts(_History(spark, state_dir, "windows", WINDOWS).read()).select(
-        "window_start",
-        runs,
-        failures,
-        (100.0 * (runs - failures) / runs).alias("success_rate"),
-        (100.0 * failures / runs).alias("fail_rate"),
-        "failing_agents",
+    runs, failures = F.sum("runs"), F.sum("failures")
+    return (
+        spark.read.schema(WINDOWS)
+        .parquet(*_published(spark, state_dir, "windows"))
+        # Counts only ever grow, so the highest are the latest.
+        .groupBy("window_start", "failed_agent")
+        .agg(F.max("runs").alias("runs"), F.max("failures").alias("failures"))
+        .groupBy("window_start")
+        .agg(
+            runs.alias("runs"),
+            failures.alias("failures"),
+            (100.0 * (runs - failures) / runs).alias("success_rate"),
+            (100.0 * failures / runs).alias("fail_rate"),
+            F.count("failed_agent").alias("failing_agents"),
+        )
     )
 
 
@@ -409,16 +383,12 @@ def stream_error_feed(
         )
         feed.write.parquet(f"{new_version(spark, state_dir, batch)}/feed")
 
-    query = (
+    failures = (
         arriving.parquet(f"{data_dir}/agent_runs.parquet*")
         .where(~F.col("is_success").eqNullSafe(True))
         .select("run_id", "ts", F.coalesce("agent", F.lit(UNKNOWN_AGENT)).alias("agent"), "output")
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
     )
-    query.awaitTermination()
+    _run(state_dir, every, progress=(failures, apply_batch))
     return live_error_feed(spark, state_dir)
 
 

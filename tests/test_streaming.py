@@ -1,16 +1,18 @@
 """Streams give the batch result whatever the arrival order, and across a crash in the middle of a batch."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
 from callgauge.plans.arena import undo_pairs
-from callgauge.sources.folders import finished_versions, new_version
+from callgauge.sources.folders import finished_versions
 from callgauge.streaming import live
 from tests.odd_rows import battle, case, model, operation, write
 from tests.plain import ratings, scoring
@@ -66,8 +68,24 @@ def test_elo(data, replay):
     assert_same(replay(live.stream_elo, "battles", "ratings"), expected, tolerance=1e-12)
 
 
-def test_memory_state(data, replay):
-    assert_same(replay(live.stream_memory_state, "memory_ops", "stores"), Stores(data["memory_ops"]).contents)
+@pytest.mark.parametrize("reorder_steps", [3, 5000])
+def test_memory_state(data, replay, out, reorder_steps):
+    found = replay(partial(live.stream_memory_state, reorder_steps=reorder_steps), "memory_ops", "stores")
+    assert_same(found, Stores(data["memory_ops"]).contents)
+    assert Path(out, "repairs").exists() == (reorder_steps == 3)
+
+
+def test_the_state_of_a_hot_store_stays_bounded(spark, make_data, out, limit_task_rows):
+    limit_task_rows(150)
+    draw = random.Random(3)
+    ops = [
+        operation(draw.choice(["add", "replace", "remove"]), minutes=minute, mem_key=f"k_{minute % 9}", text=str(minute))
+        for minute in draw.sample(range(250), 250)
+    ]
+    data = make_data(memory_ops=ops)
+    assert_same(live.stream_memory_state(spark, data.path, out, reorder_steps=10), Stores(data["memory_ops"]).contents)
+    (store,) = spark.read.load(f"{out}/progress", "statestore").select("value.groupState.*").collect()
+    assert (len(store.recent), store.ticket, store.is_waiting) == (10, 1, False)
 
 
 def test_success_rate(data, replay):
@@ -86,40 +104,66 @@ def made_up_batch(day):
 
 
 @pytest.mark.parametrize(
-    ("job", "log", "histories"),
+    ("job", "log", "archive"),
     [
-        (live.stream_category_accuracy, "model_results", ["verdicts"]),
-        (live.stream_elo, "battles", ["games"]),
-        (live.stream_memory_state, "memory_ops", ["operations", "stores"]),
-        (live.stream_success_rate, "agent_runs", ["runs", "windows"]),
+        (live.stream_category_accuracy, "model_results", "verdicts"),
+        (live.stream_elo, "battles", "games"),
+        (live.stream_memory_state, "memory_ops", "operations"),
+        (live.stream_success_rate, "agent_runs", "runs"),
     ],
 )
-def test_a_batch_does_not_open_the_history_of_other_keys_and_hours(spark, make_data, out, job, log, histories):
-    *earlier, last = range(3 if log == "battles" else 2)
+def test_a_batch_does_not_open_the_history_of_other_keys_and_hours(spark, make_data, out, job, log, archive):
+    # The last row is days late, so the streams that then turn to their archive do so.
+    first, *later = {"battles": (0, 2, 6, 4), "agent_runs": (4, 0)}.get(log, (0, 1))
     data = make_data(eval_cases=[case("irrelevance", 1)], model_registry=[model("model 0"), model("model 1")])
-    for day in earlier:
-        data.add_file(log, [made_up_batch(day)[log]])
-        job(spark, data.path, out)
-
-    first_files = {
-        path: path.read_bytes() for name in histories for path in Path(out).glob(f"v{0:010}-*/{name}/part-*")
-    }
-    for path in first_files:
-        path.write_text("deliberately unreadable")
-    data.add_file(log, [made_up_batch(last)[log]])
+    data.add_file(log, [made_up_batch(first)[log]])
     job(spark, data.path, out)
-    for path, content in first_files.items():
-        path.write_bytes(content)
-    assert first_files and job(spark, data.path, out).count() == (12 if log == "agent_runs" else 2)
-
-
-def test_a_bucket_lies_in_few_parts_however_often_it_grows(spark, out):
-    for batch in range(12):
-        history = live._History(spark, out, "numbers", "id bigint", batch)
-        bucket = F.lit(0).cast("bigint")
-        history.add(spark.range(batch, batch + 1), bucket, new_version(spark, out, batch), lambda rows: rows)
-        assert len(history.parts[0]) <= 3
-    assert sorted(live._History(spark, out, "numbers", "id bigint").read().collect()) == spark.range(12).collect()
+
+    first_files = {path: path.read_bytes() for path in Path(out, archive).rglob("part-*")}
+    for day in later:
+        # Nothing is settled before a second day's vote, so that batch still needs the first one's.
+        for path, content in first_files.items():
+            path.write_bytes(content if (log, day) == ("battles", 2) else b"deliberately unreadable")
+        data.add_file(log, [made_up_batch(day)[log]])
+        found = job(spark, data.path, out)
+    assert first_files and found.count() == (12 if log == "agent_runs" else 2)
+    if log == "battles":
+        (games,) = ratings.by_category(data["battles"]).values()
+        assert_same(found.select("agent", "rating"), ratings.elo(games).items())
+
+
+def test_window_state_stops_growing_and_no_late_run_is_lost(spark, make_data, out):
+    def run(number, minutes):
+        return {"run_id": number, "ts": at(minutes), "agent": f"agent {number % 3}", "is_success": number % 2 == 0}
+
+    data = make_data()
+    for day in range(4):
+        data.add_file("agent_runs", [run(144 * day + step, 1440 * day + 10 * step) for step in range(144)])
+    # One run is days late and one repeated. Two more fall on either side of the watermark, in the same windows.
+    data.add_file("agent_runs", [run(1001, 7), run(5, 50), run(1003, 5749 - 360)])
+    data.add_file("agent_runs", [run(1005, 5751 - 360)])
+    assert_same(live.stream_success_rate(spark, data.path, out, files_per_batch=1), data.stated("stream_success_rate"))
+
+    for operator, a_day in ((0, 288 * 4), (1, 144)):
+        state = spark.read.format("statestore").option("operatorId", operator)
+        sizes = [state.load(f"{out}/progress", batchId=batch).count() for batch in (2, 3, 5)]
+        assert sizes[0] == sizes[1] < 1.5 * a_day and 0 < sizes[2] < a_day / 3
+
+
+def test_a_running_stream_publishes_as_files_arrive(spark, make_data, out):
+    data = make_data(eval_cases=[case("irrelevance", 1)], model_registry=[model("m")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live.stream_category_accuracy, spark, data.path, out, every="1 second")
+        try:
+            for minutes, reply, correct in ((1, "No tool fits.", 1), (2, "f()", 0)):
+                data.add_file("model_results", [write("m", "irrelevance_1", reply, minutes)])
+                deadline = time.monotonic() + 180
+                while [row[2:4] for row in live.live_category_accuracy(spark, out).collect()] != [(correct, 1)]:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
 
 
 def test_error_feed(data, replay):
