@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.json_values import NUMBER_PATTERN
+from callgauge.operators.minimise import minimise
 from callgauge.operators.ranking import (
     DEFAULT_TASK_ROWS,
     TASK_ROWS_SETTING,
@@ -53,25 +54,27 @@ RATING_HEADER = "ELO Ratings for %s category:"
 
 _ELO_SETTLED = 1e-9
 _FIT_SETTLED = 1e-8
+_TABLE_FIT_SETTLED = 2e-11
 _MAX_NEWTON_STEPS = 200
+_MAX_PASSES = 5000
+_DIVERGING = "the ratings do not converge; without a penalty, all players must reach each other"
 
 
-def _with_score(battles: DataFrame) -> DataFrame:
+def with_score(battles: DataFrame, a: str = "agent_a.name", b: str = "agent_b.name") -> DataFrame:
     """Add the players `a` and `b` and the `score` of the vote or, if it cannot be rated, the `reason` why."""
     scores = F.create_map(*map(F.lit, chain(*VOTE_SCORES.items())))
     reason = F.when(F.col("a").isNull() | F.col("b").isNull(), "missing_agent").when(
         F.col("score").isNull(), "unknown_rating"
     )
-    return battles.withColumns(
-        {"a": F.col("agent_a.name"), "b": F.col("agent_b.name"), "score": scores[F.col("rating")]}
-    ).withColumn("reason", reason)
+    scored = battles.withColumns({"a": F.col(a), "b": F.col(b), "score": scores[F.col("rating")]})
+    return scored.withColumn("reason", reason)
 
 
 def category_games(battles: DataFrame) -> DataFrame:
     """The games between different agents, once for each category (`pool`) that both sides list."""
     shared = F.array_compact(F.array_intersect("agent_a.categories", "agent_b.categories"))
     return (
-        _with_score(battles)
+        with_score(battles)
         .where(F.col("reason").isNull() & (F.col("a") != F.col("b")))
         .select(shared.alias("shared"), F.unix_micros("ts").alias("time"), "battle_id", "a", "b", "score")
         .distinct()
@@ -210,7 +213,7 @@ def online_elo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Battles that cannot be rated are written to `quarantine`.
     """
-    battles = _with_score(spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet"))
+    battles = with_score(spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet"))
     unusable = battles.where(F.col("reason").isNotNull()).drop("a", "b", "score").dropDuplicates(["battle_id"])
     unusable.write.json(f"{new_version(spark, out_dir)}/quarantine.jsonl", timestampFormat=JSON_TIMESTAMP)
 
@@ -244,7 +247,7 @@ def batched_elo(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     one join and aggregation. The `ratings` of all agents are written after every day. Returns each agent's
     battles and closing rating on the days that it battled.
     """
-    battles = _with_score(spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet"))
+    battles = with_score(spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet"))
     run_dir = new_version(spark, out_dir)
 
     epoch_day = F.floor(F.unix_seconds("ts") / 86_400).cast("int")
@@ -389,11 +392,11 @@ def rating_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 #
 #     penalty * sum(s^2) / 2 + sum(weight * ln(1 + 10^-m)).
 #
-# The method is Newton's, with conjugate gradients for its steps. All that it needs from the outcomes are sums per
-# player. A task adds them up for a pool that it can hold, and Spark does for larger ones.
+# All that a fit needs from the outcomes are sums per player. A pool that a task can hold is fitted there by Newton's
+# method, with conjugate gradients for its steps. For larger ones the strengths are a table, and the sums come from joins.
 
 
-def _outcome_sums(outcomes: pa.Table | pa.RecordBatch, strengths: np.ndarray, direction: np.ndarray) -> np.ndarray:
+def _outcome_sums(outcomes: pa.Table, strengths: np.ndarray, direction: np.ndarray) -> np.ndarray:
     """Per player: its share of the loss, its gradient, its curvature, and the Hessian times `direction`.
 
     An outcome has its `weight`, and the `numbers` of its winners followed by those of as many losers.
@@ -410,22 +413,22 @@ def _outcome_sums(outcomes: pa.Table | pa.RecordBatch, strengths: np.ndarray, di
     return np.array([np.bincount(player, term, len(strengths)) for term in terms])
 
 
-def _newton(add_up: Callable[[np.ndarray, np.ndarray], np.ndarray], pools: np.ndarray, penalty: float) -> np.ndarray:
-    """The best strengths, with mean 0 in each of the players' `pools`. `add_up` gives all `_outcome_sums`."""
+def _newton(add_up: Callable[[np.ndarray, np.ndarray], np.ndarray], players: int, penalty: float) -> np.ndarray:
+    """The best strengths of so many `players`, with mean 0. `add_up` gives their `_outcome_sums`."""
 
     def centred(values: np.ndarray) -> np.ndarray:
-        return values - (np.bincount(pools, values) / np.bincount(pools))[pools]
+        return values - values.mean()
 
     def measure(strengths: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         losses, gradient, curvature, _ = add_up(strengths, strengths)
         loss = losses.sum() + penalty * strengths @ strengths / 2
         return loss, centred(gradient + penalty * strengths), curvature + penalty
 
-    fitted = np.zeros(len(pools))
+    fitted = np.zeros(players)
     loss, gradient, curvature = measure(fitted)
     for _ in range(_MAX_NEWTON_STEPS):
-        step, direction, residual, size = np.zeros(len(pools)), np.zeros(len(pools)), -gradient, 1.0
-        for _ in range(2 * len(pools)):
+        step, direction, residual, size = np.zeros(players), np.zeros(players), -gradient, 1.0
+        for _ in range(2 * players):
             if residual @ (residual / curvature) <= 1e-6 * (gradient @ (gradient / curvature)):
                 break
             size, earlier_size = residual @ (residual / curvature), size
@@ -438,7 +441,7 @@ def _newton(add_up: Callable[[np.ndarray, np.ndarray], np.ndarray], pools: np.nd
         while (reached := measure(fitted + step))[0] > loss * (1 + 1e-12):
             step /= 2
         fitted, (loss, gradient, curvature) = fitted + step, reached
-    raise ArithmeticError("the ratings do not converge; without a penalty, all players must reach each other")
+    raise ArithmeticError(_DIVERGING)
 
 
 def _fit_in_one_task(outcomes: pa.Table, penalty: float) -> pa.Table:
@@ -447,39 +450,52 @@ def _fit_in_one_task(outcomes: pa.Table, penalty: float) -> pa.Table:
     players = line_ups.flatten().dictionary_encode()
     ends = np.append(0, np.cumsum(line_ups.value_lengths()))
     numbered = pa.table({"numbers": pa.ListArray.from_arrays(ends, players.indices), "weight": outcomes["weight"]})
-    pools = np.zeros(len(players.dictionary), int)
-    strengths = _newton(lambda *vectors: _outcome_sums(numbered, *vectors), pools, penalty)
-    return pa.table({"pool": outcomes["pool"].take(pools), "player": players.dictionary, "strength": strengths})
+    strengths = _newton(lambda *vectors: _outcome_sums(numbered, *vectors), len(players.dictionary), penalty)
+    pool = pa.repeat(outcomes["pool"][0], len(strengths))
+    return pa.table({"pool": pool, "player": players.dictionary, "strength": strengths})
 
 
 def _fit_over_tasks(outcomes: DataFrame, penalty: float) -> DataFrame:
-    """The `strength` of every player of all pools, which share each pass. The strengths are broadcast to it."""
-    spark = outcomes.sparkSession
-    appearances = outcomes.select("*", F.posexplode("players").alias("place", "player"))
-    players = with_ranks(appearances.select("pool", "player").distinct(), number=["pool", "player"]).checkpoint()
-    numbered = (
-        appearances.join(players, ["pool", "player"])
-        .groupBy("pool", "players", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("place", (F.col("number") - 1).alias("at"))))["at"].alias("numbers"))
-        .select("numbers", "weight")
-        .checkpoint()
-    )
-    pool_sizes = players.groupBy("pool").count().toArrow().sort_by("pool")["count"].to_numpy()
-    pools = np.repeat(np.arange(len(pool_sizes)), pool_sizes)
-
-    def add_up(strengths: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        vectors = spark.sparkContext.broadcast((strengths, direction))
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum((_outcome_sums(batch, *vectors.value) for batch in batches), np.zeros((4, 1)))
-            yield pa.record_batch({"entry": np.flatnonzero(sums), "sum": sums[sums != 0]})
+    """The `strength` of every player of all pools, which share each pass. No vector of strengths leaves the cluster.
 
-        sums = numbered.mapInArrow(partial_sums, "entry bigint, sum double").groupBy("entry").sum("sum").toArrow()
-        vectors.destroy()
-        return np.bincount(sums[0], sums[1], 4 * len(pools)).reshape(4, -1)
+    The outcomes are the rows of a sparse matrix with +1 for a winner and -1 for a loser. A pass multiplies it with the
+    table of strengths by a join, which gives the margins, and its transpose with the surprises by an aggregation.
+    """
+    key, weight, margin = ["pool", "player"], F.col("weight"), F.col("margin")
+
+    def entries(rows: DataFrame) -> DataFrame:
+        sign = F.when(2 * F.col("place") < F.size("players"), math.log(BASE)).otherwise(-math.log(BASE))
+        return rows.select("*", F.posexplode("players").alias("place", "player")).withColumn("sign", sign)
+
+    def with_strength(players: DataFrame) -> DataFrame:
+        """Centre each pool. Neither the margins nor the penalty then depend on its mean, which could settle slowly."""
+        means = players.groupBy("pool").agg(F.avg("value").alias("mean"))
+        centred = players.join(F.broadcast(means) if few_pools else means, "pool")
+        return centred.withColumn("strength", F.col("value") - F.col("mean"))
+
+    def evaluate(players: DataFrame) -> DataFrame:
+        margins = (
+            matrix.join(players.select(*key, "value"), key)
+            .groupBy(outcomes.columns)
+            .agg(F.sum(F.col("sign") * F.col("value")).alias("margin"))
+        )
+        loss = weight * (F.greatest(-margin, F.lit(0)) + F.log1p(F.exp(-F.abs(margin)))) / F.size("players")
+        pull = weight * F.col("sign") / (1 + F.exp(margin))
+        sums = entries(margins).groupBy(key).agg(F.sum(loss).alias("loss"), F.sum(pull).alias("pull"))
+        strength = F.col("strength")
+        return (
+            with_strength(players)
+            .join(sums, key)
+            .withColumn("loss", F.col("loss") + penalty * strength * strength / 2)
+            .withColumn("gradient", penalty * strength - F.col("pull"))
+        )
 
-    fitted = pa.table({"number": np.arange(len(pools)) + 1, "strength": _newton(add_up, pools, penalty)})
-    return players.join(spark.createDataFrame(fitted), "number")
+    matrix, few_pools = entries(outcomes), groups_fit_a_task(outcomes.select("pool").distinct())
+    curvature = F.sum(weight * F.col("sign") ** 2) / 4 + penalty
+    fitted = minimise(matrix.groupBy(key).agg(curvature.alias("curvature")), evaluate, _TABLE_FIT_SETTLED, _MAX_PASSES)
+    if fitted is None:
+        raise ArithmeticError(_DIVERGING)
+    return with_strength(fitted)
 
 
 def _fit_ratings(outcomes: DataFrame, penalty: float) -> DataFrame:
@@ -527,7 +543,7 @@ def publish_agent_ratings(
     battles = spark.read.load(f"{data_dir}/battles.{input_format}", input_format, BATTLES, mode="FAILFAST")
     run_dir = new_version(spark, out_dir)
 
-    unusable = _with_score(battles).where(F.col("reason").isNotNull()).drop("a", "b", "score")
+    unusable = with_score(battles).where(F.col("reason").isNotNull()).drop("a", "b", "score")
     unusable.dropDuplicates(["battle_id"]).write.json(f"{run_dir}/quarantine.jsonl", timestampFormat=JSON_TIMESTAMP)
 
     wins = _win_table(category_games(battles))
@@ -595,33 +611,26 @@ def _line_ups(battles: DataFrame) -> DataFrame:
     ]
     comparable = F.arrays_overlap("agent_a.tool_categories", "agent_b.tool_categories").eqNullSafe(True)
     return (
-        _with_score(battles)
+        with_score(battles)
         .where(F.col("reason").isNull())
         .select("battle_id", "score", F.array(*components).alias("components"), comparable.alias("tools_comparable"))
         .distinct()
     )
 
 
-def component_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, shown_tools: Sequence[str] | None = None
-) -> DataFrame:
-    """Rate the models, tools and frameworks that agents are made of, each kind by itself and without a penalty.
+def rate_components(games: DataFrame) -> DataFrame:
+    """Fit each `kind` of component without a penalty, from its games (`a`, `b`, `score`) between different ones.
 
-    Such ratings are finite only among components that reach each other through wins and ties, so each such
-    group is fitted alone, and a group of one has no rating. Writes one ranked CSV per kind, listing only the
-    `shown_tools` if those are given, and reports as `diverging` the components that also met other groups.
+    Returns each `component` with its `group_id`, `battles` and `rating`. It `diverges` if it also met other groups.
     """
-    battles = spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet")
-
-    games = _line_ups(battles).select(F.inline("components"), "score").where(F.col("a") != F.col("b"))
     wins = (
-        _with_groups(_win_table(games.withColumnRenamed("kind", "pool")))
+        _with_groups(_win_table(games.where(F.col("a") != F.col("b")).withColumnRenamed("kind", "pool")))
         .withColumnRenamed("pool", "kind")
         .withColumn("pool", F.concat_ws(":", "kind", "group_id"))
     )
     within_group = F.col("group_id") == F.col("opponent_group")
     outcomes = wins.where(within_group).withColumns({"winners": F.array("player"), "losers": F.array("opponent")})
-    ratings = (
+    return (
         wins.groupBy("pool", "kind", "group_id", "player")
         .agg(F.sum("games").alias("battles"), F.bool_or(~within_group).alias("diverges"))
         .join(_fit_ratings(outcomes, penalty=0.0), ["pool", "player"], "left")
@@ -629,6 +638,21 @@ def component_ratings(
         .checkpoint()
     )
 
+
+def component_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shown_tools: Sequence[str] | None = None
+) -> DataFrame:
+    """Rate the models, tools and frameworks that agents are made of, each kind by itself and without a penalty.
+
+    Such ratings are finite only among components that reach each other through wins and ties, so each such
+    group is fitted alone, and a group of one has no rating. Writes one ranked CSV per kind, listing only the
+    `shown_tools` if those are given, and reports as `diverging` the components that also met other groups.
+    """
+    battles = spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet")
+
+    games = _line_ups(battles).select(F.inline("components"), "score")
+    ratings = rate_components(games)
+
     shown = ratings.where(F.col("rating").isNotNull())
     if shown_tools is not None:
         shown = shown.where((F.col("kind") != "tool") | F.col("component").isin(*shown_tools))

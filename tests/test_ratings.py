@@ -7,6 +7,7 @@ from statistics import mean
 
 import pytest
 
+from callgauge.operators import minimise
 from callgauge.plans import ratings
 from tests.odd_rows import battle
 from tests.plain import ratings as plain
@@ -111,8 +112,31 @@ def test_ratings_do_not_depend_on_how_many_outcomes_a_task_may_hold(spark, limit
     assert_same(ratings._fit_ratings(outcomes, penalty=0.0), in_tasks, tolerance=2e-10)
 
 
+def test_a_large_pool_is_fitted_without_its_players_reaching_the_driver(spark, limit_task_rows, monkeypatch):
+    draw = random.Random(6)
+    pairs = {(a, b) for a in range(600) for b in draw.sample(range(600), 12) if a != b}
+    outcomes = small_table(spark, [("x", [str(a)], [str(b)], draw.randint(1, 3)) for a, b in sorted(pairs)], OUTCOMES)
+    in_one_task = records(ratings._fit_ratings(outcomes, penalty=20.0))
+
+    # With so few gradients in a row, the method also has to start afresh on the way.
+    monkeypatch.setattr(minimise, "_MOST_GRADIENTS", 9)
+    limit_task_rows(100)
+    fetched = []
+
+    def counting(fetch):
+        return lambda table: fetched.append(fetch(table)) or fetched[-1]
+
+    with monkeypatch.context() as patched:
+        for name in ("collect", "toArrow", "toPandas"):
+            patched.setattr(type(outcomes), name, counting(getattr(type(outcomes), name)))
+        as_table = ratings._fit_ratings(outcomes, penalty=20.0)
+    assert max(map(len, fetched)) == 9
+    assert_same(as_table, in_one_task, tolerance=2e-10)
+
+
 def test_a_fit_that_cannot_converge_fails(spark, any_size, monkeypatch):
     monkeypatch.setattr(ratings, "_MAX_NEWTON_STEPS", 4)
+    monkeypatch.setattr(ratings, "_MAX_PASSES", 4)
     unbeaten = small_table(spark, [("x", ["a"], [str(loser)], 1) for loser in range(101)], OUTCOMES)
     with pytest.raises(Exception, match="do not converge"):
         ratings._fit_ratings(unbeaten, penalty=0.0).collect()
