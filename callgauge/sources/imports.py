@@ -13,14 +13,14 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, compact_json, parse_strictly, string_at
 from callgauge.operators.ranking import with_ranks
 from callgauge.plans.api_scoring import match_calls
 from callgauge.plans.checks import check_multi_turn
 from callgauge.sources.folders import new_version
-from callgauge.sources.schemas import API_DOCS, BATTLES, EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS, SOURCE_DOCS, TABLES
+from callgauge.sources.records import read_csv, read_json_array
+from callgauge.sources.schemas import API_DOCS, EVAL_CASES, MODEL_REGISTRY, MODEL_RESULTS, SOURCE_DOCS, TABLES
 
 # The subfolders of a test set that hold the answer files, the memory prerequisites and the toolkit's documents.
 ANSWER_FOLDER = "possible_answer"
@@ -33,11 +33,6 @@ DATASET_FILE = r"(?s)\A.*?_v\d+_(.*)\.jsonl?\z"
 # What matters about a message in a raw conversation log.
 LOGGED_MESSAGES = "array<struct<role: string, content: string, model_response_decoded: array<string>>>"
 
-# An agent in an exported vote, with its fields in the order of the `battles` table.
-EXPORTED_AGENT = """
-    `Agent name` string, Category array<string>, Models array<string>, Tools array<string>,
-    Frameworks array<string>, `Tool Categories` array<string>, skill double, modificationNeeded boolean"""
-
 # File name endings and the document types that they stand for; the first that fits counts.
 DOCTYPES = {".api.json": "api", ".json": "json", ".txt": "txt"}
 
@@ -46,13 +41,16 @@ def import_table(spark: SparkSession, source: str, data_dir: str, table: str, mu
     """Make a `table` from a CSV or JSON file that already has its columns, checking every row against its schema.
 
     CSV needs a header, and may quote commas and line breaks. JSON has one record per line or, with
-    `multi_line`, is one array of records.
+    `multi_line`, is one array of records. In all three forms, a large file is read by many tasks.
     """
-    reader = spark.read.schema(TABLES[table]).option("mode", "FAILFAST")
+    schema = TABLES[table]
     if source.endswith(".csv"):
-        rows = reader.csv(source, header=True, multiLine=True, escape='"', enforceSchema=False)
+        rows = read_csv(spark, source, schema).drop("file", "position")
+    elif multi_line:
+        parsed = F.from_json("value", schema, {"mode": "FAILFAST"})
+        rows = read_json_array(spark, source).select(parsed.alias("row")).select("row.*")
     else:
-        rows = reader.json(source, multiLine=multi_line)
+        rows = spark.read.json(source, schema, mode="FAILFAST")
     rows.write.parquet(f"{data_dir}/{table}.parquet")
     return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
@@ -425,24 +423,6 @@ def _numbered_records(files: DataFrame) -> DataFrame:
     return with_ranks(listed.where(F.col("value").isNotNull()), number=["place", "item"])
 
 
-def import_battles(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
-    """Make `battles` from exported JSON arrays of votes, which carry no time: they count in the files' order."""
-    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
-    files = spark.read.text(source_dir, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-
-    agent_type = StructType.fromDDL(BATTLES)["agent_a"].dataType
-    battles = _numbered_records(files).select(
-        F.col("number").alias("battle_id"),
-        F.col("modified").alias("ts"),
-        F.from_json(_member_json("Agent_A"), EXPORTED_AGENT).cast(agent_type).alias("agent_a"),
-        F.from_json(_member_json("Agent_B"), EXPORTED_AGENT).cast(agent_type).alias("agent_b"),
-        F.get_json_object("value", "$.Rating").alias("rating"),
-        F.get_json_object("value", "$.Prompt").alias("prompt"),
-    )
-    battles.write.parquet(f"{data_dir}/battles.parquet")
-    return spark.read.schema(BATTLES).parquet(f"{data_dir}/battles.parquet")
-
-
 def import_api_records(spark: SparkSession, source_dir: str, data_dir: str, hub: str = "community") -> DataFrame:
     """Make `api_docs` from contributed JSON files. A broken file becomes one record, for the quarantine."""
     files = spark.read.text(source_dir, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)

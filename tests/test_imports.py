@@ -7,6 +7,7 @@ import pytest
 
 from callgauge.plans import leaderboard, ratings, retrieval, testset
 from callgauge.sources import imports
+from callgauge.sources.votes import import_battles
 from tests.odd_rows import case, document, model
 from tests.support import assert_same, newest_version, read_jsonl, records, write_jsonl
 
@@ -200,7 +201,7 @@ def test_jobs_give_the_same_from_json_lines(spark, data, tmp_path, job, tables):
 
 def test_votes_keep_their_order(spark, make_data, put):
     votes = [{"Agent_A": {"Agent name": name, "Tool Categories": ["t"]}, "Rating": "Tie"} for name in "ba"]
-    found = records(imports.import_battles(spark, put("votes/all.json", json.dumps(votes, indent=1)), make_data().path))
+    found = records(import_battles(spark, put("votes/all.json", json.dumps(votes, indent=1)), make_data().path))
     outlines = [
         (row["battle_id"], row["agent_a"]["name"], row["agent_a"]["tool_categories"], row["agent_b"], row["rating"])
         for row in found
