@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, parse_strictly, string_at
+from callgauge.operators.hashing_join import count_near, near_classes
 from callgauge.operators.neighbours import (
     CELLS_SCHEMA,
     MEMBERS_SCHEMA,
@@ -360,6 +361,50 @@ def approx_top_apis(
     )
 
 
+def near_duplicate_apis(
+    spark: SparkSession, data_dir: str, threshold: float = 0.9, recall: float = 0.99, seed: int = 42
+) -> DataFrame:
+    """Group the near-identical APIs of each hub, which would otherwise crowd each other out of retrieved results.
+
+    Two APIs link if their embeddings have a cosine of at least `threshold`. The join is by locality-sensitive hashing,
+    and finds each link with a probability of at least `recall`. Returns every API with its `n_links`, its `class_id`
+    (the smallest id that links lead to) and the `class_size`. An API without a usable embedding is a class of its own.
+    """
+    apis = spark.read.schema(API_DOCS).parquet(f"{data_dir}/api_docs.parquet")
+    classes = near_classes(_unit_vectors(apis, F.col("api_id")), threshold, recall, seed)
+    return apis.join(classes.withColumnRenamed("id", "api_id"), "api_id", "left").select(
+        "api_id",
+        "hub",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("class_id", "api_id").alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+    )
+
+
+def near_duplicate_recall(
+    spark: SparkSession, data_dir: str, threshold: float = 0.9, recall: float = 0.99, seed: int = 42, step: int = 100
+) -> DataFrame:
+    """Measure per hub which share of the true links `near_duplicate_apis` finds, to check its settings on a catalog.
+
+    The APIs whose id is divisible by `step` are searched against all others. `recall` is null if they have no links.
+    """
+    apis = spark.read.schema(API_DOCS).parquet(f"{data_dir}/api_docs.parquet")
+    vectors = _unit_vectors(apis, F.col("api_id"))
+    truth = count_near(vectors.where(F.col("id") % step == 0), vectors, threshold).withColumnRenamed("id", "api_id")
+    return (
+        near_duplicate_apis(spark, data_dir, threshold, recall, seed)
+        .join(truth, "api_id", "left")
+        .groupBy("hub")
+        .agg(
+            F.count("*").alias("apis"),
+            F.count("true_links").alias("searched"),
+            F.sum(F.coalesce("true_links", F.lit(0))).alias("true_links"),
+            F.sum(F.nvl2("true_links", "n_links", F.lit(0))).alias("found_links"),
+        )
+        .withColumn("recall", F.try_divide("found_links", "true_links"))
+    )
+
+
 def retriever_hit_rate(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Compare keyword and vector retrieval by how often they find the API that a question was written for."""
     apis = spark.read.schema(API_DOCS).parquet(f"{data_dir}/api_docs.parquet")
