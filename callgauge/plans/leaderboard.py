@@ -109,7 +109,8 @@ SECTION_BOARDS = {
     },
 }
 OVERALL_BOARD = {
-    "non_live": "Non-Live AST Acc",
+    "non_live": "Non-Live Acc",
+    "non_live_summary": "Non-Live AST Acc",
     "simple": "Non-Live Simple AST",
     "multiple": "Non-Live Multiple AST",
     "parallel": "Non-Live Parallel AST",
@@ -135,6 +136,16 @@ OVERALL_BOARD = {
     "live_relevance": "Relevance Detection",
     "all_irrelevance": "Irrelevance Detection",
 }
+MAIN_HEADINGS = {
+    "rank": "Rank",
+    "display_name": "Model",
+    "overall": "Overall Acc",
+    "non_live_ast": "Non-Live AST Acc",
+    "live": "Live Acc",
+    "multi_turn": "Multi Turn Acc",
+    "relevance": "Relevance Detection",
+    "irrelevance": "Irrelevance Detection",
+}
 USAGE_HEADINGS = {
     "cost": "Total Cost ($)",
     "latency_mean": "Latency Mean (s)",
@@ -171,56 +182,24 @@ def _format_sensitivity(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_results(
-    spark: SparkSession,
-    data_dir: str,
-    score_dir: str | None = None,
-    result_dir: str | None = None,
-    models: Sequence[str] | None = None,
-    categories: Sequence[str] | None = None,
+def keep_verdicts(judged: DataFrame, *more: Column) -> DataFrame:
+    """Judge once, and save what `store_scores` needs of each result, with any `more` columns."""
+    evidence = F.when(~F.col("valid"), F.struct("entry_id", "error_type", "result", "accepted"))
+    kept = judged.select(*SCORE_KEY, "config", "valid", evidence.alias("evidence"), *_usage_columns(), *more)
+    return kept.checkpoint()
+
+
+def store_scores(
+    verdicts: DataFrame,
+    writes: DataFrame,
+    entries: DataFrame,
+    registry: DataFrame,
+    score_dir: str,
     strict: bool = False,
-    written_before: str | None = None,
     score_folders: bool = False,
 ) -> DataFrame:
-    """Score model replies against the accepted answers, and return the scores per model and category.
-
-    Scores and failing entries go to the score store in `score_dir`, where they replace only those of the
-    chosen `models` and `categories` (or collections). Results of unknown models, retired categories and
-    unknown entries are `set_aside`. `strict` refuses categories that a model has not finished.
-    `written_before`, an ISO time that defaults to UTC, scores the replies as they stood at that moment. With
-    `score_folders`, each score goes into a subfolder that is named after its model and category.
-    """
-    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
-    ensure_checkpoint_dir(spark)
-    score_dir = score_dir or scratch_folder(spark)
-    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
-    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
-    if result_dir is None:
-        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
-    else:
-        writes = stored_writes(spark, result_dir)
-
-    entries = chosen_entries = list_entries(cases)
-    if models is not None:
-        registry = choose_models(registry, models)
-        writes = writes.where(F.col("model").isin(*models))
-        if result_dir is not None:
-            writes = writes.where(F.col("model_dir").isin([model.replace("/", "_") for model in models]))
-    if categories is not None:
-        is_chosen = F.col("category").isin(resolve_categories(category_catalog(spark, data_dir), categories))
-        chosen_entries = entries.where(is_chosen)
-        if result_dir is not None:
-            writes = writes.where(is_chosen)
-    if written_before is not None:
-        moment = datetime.fromisoformat(written_before)
-        writes = writes.where(F.col("written_at") < moment.replace(tzinfo=moment.tzinfo or UTC))
-
-    evidence = F.when(~F.col("valid"), F.struct("entry_id", "error_type", "result", "accepted"))
-    verdicts = (
-        judge_results(writes, chosen_entries, registry)
-        .select(*SCORE_KEY, "config", "valid", evidence.alias("evidence"), *_usage_columns())
-        .checkpoint()
-    )
+    """Add a run with the `verdicts` on some `writes` to the score store, and return its scores (`evaluate_results`)."""
+    spark = verdicts.sparkSession
     by_format = _format_sensitivity(verdicts).withColumn("category", F.lit(FORMAT_CATEGORY))
     scores = _accuracies(verdicts, *SCORE_KEY).join(by_format, SCORE_KEY, "left")
     if strict:
@@ -264,6 +243,54 @@ def evaluate_results(
     return written.select(*SCORE_KEY, "correct_count", "total_count", "accuracy")
 
 
+def evaluate_results(
+    spark: SparkSession,
+    data_dir: str,
+    score_dir: str | None = None,
+    result_dir: str | None = None,
+    models: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    strict: bool = False,
+    written_before: str | None = None,
+    score_folders: bool = False,
+) -> DataFrame:
+    """Score model replies against the accepted answers, and return the scores per model and category.
+
+    Scores and failing entries go to the score store in `score_dir`, where they replace only those of the
+    chosen `models` and `categories` (or collections). Results of unknown models, retired categories and
+    unknown entries are `set_aside`. `strict` refuses categories that a model has not finished.
+    `written_before`, an ISO time that defaults to UTC, scores the replies as they stood at that moment. With
+    `score_folders`, each score goes into a subfolder that is named after its model and category.
+    """
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
+    ensure_checkpoint_dir(spark)
+    score_dir = score_dir or scratch_folder(spark)
+    cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    if result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
+
+    entries = chosen_entries = list_entries(cases)
+    if models is not None:
+        registry = choose_models(registry, models)
+        writes = writes.where(F.col("model").isin(*models))
+        if result_dir is not None:
+            writes = writes.where(F.col("model_dir").isin([model.replace("/", "_") for model in models]))
+    if categories is not None:
+        is_chosen = F.col("category").isin(resolve_categories(category_catalog(spark, data_dir), categories))
+        chosen_entries = entries.where(is_chosen)
+        if result_dir is not None:
+            writes = writes.where(is_chosen)
+    if written_before is not None:
+        moment = datetime.fromisoformat(written_before)
+        writes = writes.where(F.col("written_at") < moment.replace(tzinfo=moment.tzinfo or UTC))
+
+    verdicts = keep_verdicts(judge_results(writes, chosen_entries, registry))
+    return store_scores(verdicts, writes, entries, registry, score_dir, strict, score_folders)
+
+
 def merge_stored_scores(
     spark: SparkSession,
     data_dir: str,
@@ -467,7 +494,9 @@ def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cell(value: Column, heading: str, percent: bool = False) -> Column:
     """A number as a board shows it: with two decimals, perhaps as a percentage, and N/A for null."""
-    text = F.format_string("%.2f%%", value * 100) if percent else F.format_string("%.2f", value)
+    # Rounding to seven decimals first removes the noise that would otherwise decide the ties, which go to even.
+    points = F.bround((value * 100).cast("decimal(12, 7)"), 2)
+    text = F.concat(points.cast("string"), F.lit("%")) if percent else F.format_string("%.2f", value)
     return F.when(value.isNull(), "N/A").otherwise(text).alias(heading)
 
 
@@ -475,9 +504,12 @@ def _write_overall_board(
     tree: DataFrame, usage: DataFrame, sensitivity: DataFrame, registry: DataFrame, run_dir: str
 ) -> DataFrame:
     """Rank the models of a score tree by overall accuracy, write `overall.csv`, and return its main values."""
+    # The summary repeats the non-live accuracy, but only for models that ran all of its categories.
+    summary = F.max(F.when((F.col("node") == "non_live") & F.col("complete"), F.col("accuracy")))
+    nodes = F.map_from_entries(F.collect_list(F.struct("node", "display")))
     models = (
         tree.groupBy("model")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node", "display"))).alias("shown"))
+        .agg(F.map_concat(nodes, F.create_map(F.lit("non_live_summary"), summary)).alias("shown"))
         .join(registry, "model")
         .join(_cost_and_latency(usage, registry), "model", "left")
         .join(sensitivity.drop("configs"), "model", "left")
@@ -666,6 +698,14 @@ def show_board(
     if not versions:
         raise FileNotFoundError(f"no {board} board has been published in {out_dir}")
     rows = spark.read.csv(f"{versions[max(versions)]}/{board}.csv", multiLine=True, **CSV_OPTIONS)
-    if unknown := [heading for heading in columns or () if heading not in rows.columns]:
+    if unknown := [heading for heading in dict.fromkeys(["Rank", *(columns or ())]) if heading not in rows.columns]:
         raise ValueError(f"the board has no column {', '.join(unknown)}")
-    return rows.orderBy(F.col("Rank").cast("int")).select(*(f"`{name}`" for name in columns or rows.columns))
+    # A board spells out what is missing, so a cell that Spark reads as null is an empty text.
+    cells = (F.coalesce(f"`{name}`", F.lit("")).alias(name) for name in columns or rows.columns)
+    return rows.orderBy(F.col("Rank").cast("int")).select(*cells)
+
+
+def show_leaderboard(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Show the main columns of the published overall board in rank order, reading nothing but its file."""
+    shown = show_board(spark, out_dir, columns=list(MAIN_HEADINGS.values())).toDF(*MAIN_HEADINGS)
+    return shown.withColumn("rank", F.col("rank").cast("int"))

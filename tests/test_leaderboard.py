@@ -2,16 +2,18 @@
 
 import statistics
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from callgauge.plans import inference, leaderboard
 from callgauge.plans.leaderboard import SECTION_BOARDS
+from callgauge.sources.folders import new_version
 from tests.odd_rows import case, model, write
 from tests.plain import scoring
 from tests.plain.testset import entries
-from tests.support import assert_same, at, grouped, newest_version, read_csv, read_jsonl, records
+from tests.support import assert_same, at, grouped, newest_version, read_csv, read_jsonl, records, small_table
 
 ALWAYS_SHOWN = ("non_live", "live", "multi_turn", "agentic", "overall")
 
@@ -194,6 +196,33 @@ def test_overall_board(spark, data, trees, usage, format_scores, out):
     read_back = records(leaderboard.show_board(spark, out, columns=["Model", "Total Cost ($)"]))
     assert read_back == [{heading: line[heading] for heading in read_back[0]} for line in lines]
 
+    def percent(value):
+        return "N/A" if value is None else f"{Decimal(f'{100 * value:.7f}'):.2f}%"
+
+    def main_values(tree):
+        summary = tree["non_live"][0] if tree["non_live"][2] else None
+        return tree["overall"][0], summary, *(shown(tree, node) for node in nodes)
+
+    nodes = "live", "multi_turn", "live_relevance", "all_irrelevance"
+    assert leaderboard.show_leaderboard(spark, out).collect() == [
+        (rank[name], registry[name]["display_name"], *map(percent, main_values(trees[name]))) for name in rank
+    ]
+
+
+def test_names_survive_the_board_file_and_ties_round_to_even(spark, out):
+    names = ['a, "b"', " outer ", "", "é\nü", "one\r\ntwo", "cr\ronly", "N/A", "N/A", "back\\slash\\", "#hash"]
+    values = [0.03125, 0.03135, 0.1 + 0.2, 0.031250000001, 0.0, 1.0, None, 0.5, 0.5, 0.5]
+    table = small_table(spark, zip(values, names, range(10, 0, -1)), "value double, Model string, Rank int")
+    board = table.select(leaderboard._cell(table.value, "Acc", percent=True), "Model", "Rank")
+    with pytest.raises(FileNotFoundError):
+        leaderboard.show_leaderboard(spark, out)
+    board.write.csv(f"{new_version(spark, out)}/overall.csv", **leaderboard.CSV_OPTIONS)
+
+    cells = ["3.12%", "3.14%", "30.00%", "3.12%", "0.00%", "100.00%", "N/A", *["50.00%"] * 3]
+    assert leaderboard.show_board(spark, out, columns=["Model", "Acc"]).collect() == list(zip(names, cells))[::-1]
+    with pytest.raises(ValueError, match="no column Overall Acc"):
+        leaderboard.show_leaderboard(spark, out)
+
 
 def test_section_boards(spark, data, trees, out):
     names = {row["model"]: row["display_name"] for row in data["model_registry"]}
