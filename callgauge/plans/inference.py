@@ -21,6 +21,7 @@ from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, DICT, parse_st
 from callgauge.operators.ranking import with_ranks
 from callgauge.plans.function_docs import entry_tools, tool_document, tool_name
 from callgauge.plans.memory import EMPTY_MEMORY, MEMORY_PROMPT, core_memories
+from callgauge.plans.provider_tools import WITH_DOTS, check_styles, styled_documents
 from callgauge.plans.testset import (
     FORMAT_CATEGORY,
     FORMAT_CONFIGS,
@@ -311,14 +312,17 @@ def build_inference_requests(
     result_dir: str | None = None,
     models: Sequence[str] | None = None,
     categories: Sequence[str] | None = None,
+    tool_style: str | None = None,
 ) -> DataFrame:
     """Write the opening `requests` for all pending entries, per model and in working order. No model is called.
 
-    The options choose the entries as in `plan_generation`. Native models get the offered functions as `tools`.
+    The options choose the entries as in `plan_generation`. Native models get the offered functions as `tools`,
+    in a provider's form if `tool_style` names one (see `export_provider_tools`); the style then decides about dots.
     Prompt-mode models get them in a system message, with the form that their calls must take. For a memory entry,
     that message also shows the model's core memory. Entries whose prerequisites are still pending are listed as
     `waiting`. Returns an outline of each request.
     """
+    check_styles([] if tool_style is None else [tool_style])
     spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     toolkit = spark.read.schema(TOOLKIT_DOCS).parquet(f"{data_dir}/toolkit_docs.parquet")
@@ -352,6 +356,10 @@ def build_inference_requests(
         .withColumn("call_instructions", _call_instructions())
         .checkpoint()
     )
+    documents, without_dots = F.transform("tools", tool_document), F.col("underscore_to_dot")
+    if tool_style is not None:
+        entries = entries.withColumn("styled", styled_documents(F.col("tools"), F.lit(tool_style)))
+        documents, without_dots = F.col("styled"), F.lit(tool_style not in WITH_DOTS)
 
     is_native, turn = F.col("is_fc_model"), F.col("turn")
     memory = F.format_string(MEMORY_PROMPT, F.coalesce("core_memory", F.lit(EMPTY_MEMORY)))
@@ -373,13 +381,13 @@ def build_inference_requests(
         ready.join(remembered, RESULT_KEY, "left")
         .join(registry, "model")
         .join(entries.hint("merge"), "entry_id")
-        .withColumn("underscore_to_dot", is_native & F.col("underscore_to_dot"))
+        .withColumn("underscore_to_dot", is_native & without_dots)
         .select(
             *RESULT_KEY,
             "work_no",
             F.when(~is_native, F.col("config")).alias("config"),
             F.when(F.coalesce(*instructions).isNull(), turn).otherwise(instructed).alias("messages"),
-            F.when(is_native, F.transform("tools", tool_document)).alias("tools"),
+            F.when(is_native, documents).alias("tools"),
             F.transform("tools", tool_name).alias("offered"),
         )
         .checkpoint()
