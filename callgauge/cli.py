@@ -2,17 +2,19 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.plans import (
+    ad_hoc,
     api_scoring,
     arena,
     checks,
     clusters,
+    custom_replies,
     decoding,
     finetune,
     function_docs,
@@ -20,23 +22,27 @@ from callgauge.plans import (
     leaderboard,
     memory,
     pages,
+    provider_tools,
     ratings,
     refusal,
     retrieval,
     tasks,
     testset,
 )
-from callgauge.sources import imports
+from callgauge.sources import imports, votes
 from callgauge.streaming import live
 
 _MODULES = (
     imports,
+    votes,
     testset,
     function_docs,
+    provider_tools,
     inference,
     decoding,
     checks,
     leaderboard,
+    custom_replies,
     arena,
     ratings,
     memory,
@@ -48,6 +54,7 @@ _MODULES = (
     refusal,
     clusters,
     live,
+    ad_hoc,
 )
 
 
@@ -62,6 +69,15 @@ def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., Da
     }
 
 
+class _Assignments(argparse.Action):
+    """Collects `NAME=VALUE` arguments into a dict."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.rsplit("=", 1) for value in values))
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     if get_origin(kind) is UnionType:
@@ -72,6 +88,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name, type=kind)
     elif kind is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif get_origin(kind) is Mapping:
+        command.add_argument(option, nargs="+", action=_Assignments, metavar="NAME=VALUE")
     elif get_origin(kind) is Sequence:
         command.add_argument(option, nargs="+", default=parameter.default, help=shown_default)
     else:
