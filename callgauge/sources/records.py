@@ -14,6 +14,7 @@ The rows and their positions are therefore the same however the file is split. F
 """
 
 import codecs
+import secrets
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from callgauge.functions.expressions import inside
 from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, parse_strictly
@@ -32,6 +33,9 @@ from callgauge.sources.folders import ensure_checkpoint_dir
 
 CHUNK_BYTES = 1 << 20
 
+# A field that no file can hold, since it is drawn anew in every process.
+_NULL_MARK = f"null{secrets.token_hex(8)}"
+
 
 class _Syntax(NamedTuple):
     """Records are separated by a `delimiter` at a `depth` of brackets. A split may end at any `split_mark`."""
@@ -193,20 +197,26 @@ def read_json_array(spark: SparkSession, path: str, ending: str = "", chunk_byte
 def read_csv(spark: SparkSession, path: str, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The rows of standard CSV files (RFC 4180) under a declared schema, with their `file` and `position` from 0.
 
-    Fields may hold quoted commas, line breaks and doubled quotes. Blank lines give no row but keep their position.
-    Every file needs a header that names the schema's columns in order, and a row that does not fit fails the job.
+    Fields may hold quoted commas, line breaks and doubled quotes. An empty field is null, but `""` is an empty text.
+    Blank lines give no row but keep their position. Every file needs a header that names the schema's columns in
+    order, and a row that does not fit fails the job.
     """
     ensure_checkpoint_dir(spark)
     lines = _records(_chunks(spark, path, _CSV, chunk_bytes).withColumn("file", F.col("place.path")), _CSV)
     lines = lines.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
 
-    names = StructType.fromDDL(schema).names
+    fields = StructType.fromDDL(schema)
+    names = fields.names
     header = F.split(F.replace("text", F.lit('"')), ",")
     if other := lines.where((F.col("position") == 0) & (header != F.lit(names))).select("file").head():
         raise ValueError(f"the header of {other.file} does not name the columns {', '.join(names)}")
-    row = F.from_csv("text", schema, {"escape": '"', "mode": "FAILFAST"})
+    # Spark keeps an empty text only if something else stands for null, and then refuses `""` for a missing number.
+    typed = F.from_csv("text", schema, {"escape": '"', "mode": "FAILFAST"})
+    as_texts = F.from_csv("text", ", ".join(f"`{name}` string" for name in names), {"escape": '"', "nullValue": _NULL_MARK})
+    sources = ("as_texts" if field.dataType == StringType() else "typed" for field in fields)
     return (
         lines.where((F.col("position") > 0) & (F.col("text") != ""))
-        .select("file", (F.col("position") - 1).alias("position"), row.alias("row"))
-        .select("file", "position", "row.*")
+        .withColumns({"position": F.col("position") - 1, "typed": typed, "as_texts": as_texts})
+        .where(F.col("typed").isNotNull())
+        .select("file", "position", *(F.col(source)[name].alias(name) for source, name in zip(sources, names)))
     )

@@ -87,6 +87,11 @@ def test_csv_rows_keep_their_positions(spark, tmp_path, split_at, split_bytes, c
     assert found.drop("file").collect() == [(position, *row) for position, row in enumerate(rows)] * 2
 
 
+def test_csv_tells_empty_texts_from_missing_values(spark, tmp_path):
+    (tmp_path / "gaps.csv").write_text('"n","text"\n"",""\n\n1,')
+    assert sorted(read_csv(spark, str(tmp_path), "n int, text string").drop("file").collect()) == [(0, None, ""), (2, 1, None)]
+
+
 def test_csv_must_fit_its_schema(spark, tmp_path):
     (tmp_path / "numbers.csv").write_text("n,m\n1,2\nthree,4")
     with pytest.raises(ValueError, match="header"):
