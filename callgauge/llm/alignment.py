@@ -104,35 +104,47 @@ class _Alignment:
             offsets_of(pc.binary_length(spellings).to_numpy()[ids])
             for ids, spellings in zip((self.a_ids, self.b_ids), tokenizers.spellings)
         )
-        every_byte = np.arange(self.a_offsets[-1])
-        a_bytes, b_bytes = (Incidence(ends, every_byte, len(every_byte)) for ends in (self.a_offsets, self.b_offsets))
+        a_bytes, b_bytes = Incidence.of_runs(self.a_offsets), Incidence.of_runs(self.b_offsets)
         self.overlaps, self.shared_bytes = a_bytes.times(b_bytes.transposed())
 
         # Overlaps form a staircase, and a group opens at each one that has no token in common with the one before.
         a_tokens, b_tokens = self.overlaps.rows, self.overlaps.columns
         opens = (np.diff(a_tokens, prepend=-1) > 0) & (np.diff(b_tokens, prepend=-1) > 0)
         self.a_members, self.b_members = (
-            Incidence(np.append(tokens[opens], len(ids)), np.arange(len(ids)), len(ids))
+            Incidence.of_runs(np.append(tokens[opens], len(ids)))
             for tokens, ids in ((a_tokens, self.a_ids), (b_tokens, self.b_ids))
         )
-        self.links, _ = self.a_members.transposed().times(self.b_members)
         self.group_starts = np.searchsorted(self.a_members.starts, self.a_starts)
 
+    def linked_ids(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id pairs of all groups, how many links each stands for, and where the pairs of each string start.
+
+        A group's equal ids are merged before the product. In a long run of one syllable, the tokenizers may never end
+        together, and its one group then has billions of links but only a few pairs.
+        """
+        (a_kinds, a_repeats), (b_kinds, b_repeats) = (
+            members.times(Incidence(np.arange(len(ids) + 1), ids, ids.max(initial=0) + 1))
+            for members, ids in ((self.a_members, self.a_ids), (self.b_members, self.b_ids))
+        )
+        links, _ = Incidence.of_runs(a_kinds.starts).transposed().times(Incidence.of_runs(b_kinds.starts))
+        a, b, starts = links.rows, links.columns, links.starts[a_kinds.starts[self.group_starts]]
+        return a_kinds.columns[a] << 32 | b_kinds.columns[b], a_repeats[a] * b_repeats[b], starts
+
     def summaries(self) -> pa.RecordBatch:
-        """Per string: its sizes, the id pairs of its links, and its groups written as `a1,a2|b1;a3|b2,b3;`."""
+        """Per string: its sizes, its id `pairs` with their `repeats`, and its groups written as `a1,a2|b1;a3|b2,b3;`."""
         a_side, b_side = (
             pc.binary_join(_lists(members.starts, pa.array(ids).cast(pa.string())), ",")
             for members, ids in ((self.a_members, self.a_ids), (self.b_members, self.b_ids))
         )
         groups = _lists(self.group_starts, pc.binary_join_element_wise(a_side, "|", b_side, ";", ""))
-        link_starts = self.links.starts[self.a_starts]
-        pairs = self.a_ids[self.links.rows].astype(np.int64) << 32 | self.b_ids[self.links.columns]
-        sizes = map(np.diff, (self.a_starts, self.b_starts, self.group_starts, link_starts))
+        pairs, repeats, pair_starts = self.linked_ids()
+        sizes = map(np.diff, (self.a_starts, self.b_starts, self.group_starts, offsets_of(repeats)[pair_starts]))
         written = pc.binary_join(groups, "").cast(pa.large_binary())
-        return pa.record_batch([*sizes, _lists(link_starts, pairs), written], [*_SIZES, "pairs", "groups"])
+        columns = [*sizes, _lists(pair_starts, pairs), _lists(pair_starts, repeats), written]
+        return pa.record_batch(columns, [*_SIZES, "pairs", "repeats", "groups"])
 
-    def details(self) -> list[pa.ListArray]:
-        """Per string: its A tokens, B tokens, overlaps and links, with all positions counted within the string."""
+    def details(self, list_links: bool) -> dict[str, pa.ListArray]:
+        """Per string: its tokens, its overlaps and perhaps its links, with all positions counted within the string."""
 
         def of_own_string(firsts: np.ndarray, starts: np.ndarray) -> np.ndarray:
             return np.repeat(firsts[:-1], np.diff(starts))
@@ -147,12 +159,11 @@ class _Alignment:
             a, b = of_own_string(self.a_starts, starts), of_own_string(self.b_starts, starts)
             return _lists(starts, _records(a=matrix.rows - a, b=matrix.columns - b, **values))
 
-        return [
-            tokens(self.a_starts, self.a_ids, self.a_offsets, self.a_members),
-            tokens(self.b_starts, self.b_ids, self.b_offsets, self.b_members),
-            cells(self.overlaps, bytes=self.shared_bytes),
-            cells(self.links),
-        ]
+        return {
+            "a_tokens": tokens(self.a_starts, self.a_ids, self.a_offsets, self.a_members),
+            "b_tokens": tokens(self.b_starts, self.b_ids, self.b_offsets, self.b_members),
+            "overlaps": cells(self.overlaps, bytes=self.shared_bytes),
+        } | ({"links": cells(self.a_members.transposed().times(self.b_members)[0])} if list_links else {})
 
 
 def _distinct_words(texts: list[bytes], at_spaces: bool) -> tuple[Incidence, pa.Array]:
@@ -206,21 +217,25 @@ def _texts_and_files(docs: DataFrame, byte_level: str | None, pieces: str | None
 
 
 def align_tokens(
-    docs: DataFrame, byte_level: str | None = None, pieces: str | None = None, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    byte_level: str | None = None,
+    pieces: str | None = None,
+    list_links: bool = False,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """The whole alignment of every text under the vocabulary files `byte_level` (A) and `pieces` (B). No shuffle.
 
     Returns `doc_id`, and `a_tokens` and `b_tokens` with each token's `id`, its `start` and `end` in the bytes of a
-    space followed by the text, and its `group`. `overlaps` and `links` name tokens by their places `a` and `b`, from 0.
+    space followed by the text, and its `group`. `overlaps` name tokens by their places `a` and `b`, from 0. The groups
+    imply the links; with `list_links` they are also spelled out as `links`, which takes the square of a group's size.
 
-    Special tokens are not used; their strings are plain text. All four lists are empty for a null or empty text, and
+    Special tokens are not used; their strings are plain text. All lists are empty for a null or empty text, and
     for one that a tokenizer does not spell exactly. Every row is aligned by itself and whole, whatever its id and
     length, and other columns are ignored. An empty table gives no rows. `block_bytes` does not change the result.
     """
     texts, files = _texts_and_files(docs, byte_level, pieces)
     token = "array<struct<id: int, start: int, end: int, group: int>>"
-    schema = f"""doc_id long, a_tokens {token}, b_tokens {token},
-        overlaps array<struct<a: int, b: int, bytes: int>>, links array<struct<a: int, b: int>>"""
+    schema = f"doc_id long, a_tokens {token}, b_tokens {token}, overlaps array<struct<a: int, b: int, bytes: int>>"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _TokenizerPair(*files.value)
@@ -230,11 +245,11 @@ def align_tokens(
             for band in text_words.bands(_ENTRIES_AT_ONCE):
                 running = (side.take(band.columns) for side in word_ids)
                 sides = (_lists(side.offsets.take(band.starts), side.values) for side in running)
-                columns = [doc_ids[: band.height], *_Alignment(tokenizers, *sides).details()]
-                yield pa.record_batch(columns, ["doc_id", "a_tokens", "b_tokens", "overlaps", "links"])
+                details = _Alignment(tokenizers, *sides).details(list_links)
+                yield pa.record_batch({"doc_id": doc_ids[: band.height]} | details)
                 doc_ids = doc_ids[band.height :]
 
-    return texts.mapInArrow(align, schema)
+    return texts.mapInArrow(align, f"{schema}, links array<struct<a: int, b: int>>" if list_links else schema)
 
 
 def _summarise_block(tokenizers: _TokenizerPair, doc_ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
@@ -243,7 +258,8 @@ def _summarise_block(tokenizers: _TokenizerPair, doc_ids: pa.Array, texts: list[
     parts = zip(word_ids["a"].chunks, word_ids["b"].chunks)
     words = pa.concat_batches([_Alignment(tokenizers, *sides).summaries() for sides in parts])
     pairs = words["pairs"].flatten().dictionary_encode()
-    word_pairs = Incidence(offsets_of(words["n_links"].to_numpy()), pairs.indices.to_numpy(), len(pairs.dictionary))
+    pair_starts, repeats = offsets_of(words["pairs"].value_lengths().to_numpy()), words["repeats"].flatten().to_numpy()
+    word_pairs = Incidence(pair_starts, pairs.indices.to_numpy(), len(pairs.dictionary))
 
     holders, digests = np.zeros(word_pairs.width, np.int64), []
     written_lengths = pc.binary_length(words["groups"]).to_numpy()
@@ -255,7 +271,7 @@ def _summarise_block(tokenizers: _TokenizerPair, doc_ids: pa.Array, texts: list[
 
     sizes = (text_words.add_up(words[name].to_numpy()) for name in _SIZES)
     documents = pa.StructArray.from_arrays([doc_ids, *sizes, digests], ["doc_id", *_SIZES, "groups_sha256"])
-    matrices = pa.array(map(pack_integers, (*text_words[:2], *word_pairs[:2])), pa.binary())
+    matrices = pa.array(map(pack_integers, (*text_words[:2], *word_pairs[:2], repeats)), pa.binary())
     columns = {"documents": documents, "pairs": pairs.dictionary, "holders": holders, "matrices": matrices}
     return pa.record_batch({name: _lists([0, len(values)], values) for name, values in columns.items()})
 
@@ -301,13 +317,13 @@ def count_links(
     def add_support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_struct_array()):
             known = block["answers"].values.sort(by="pos")
-            parts = [unpack_integers(part) for part in block["matrices"].as_py()]
+            *parts, repeats = map(unpack_integers, block["matrices"].as_py())
             word_pairs = Incidence(*parts[2:], len(known))
             text_words = Incidence(*parts[:2], word_pairs.height)
             documents = pa.RecordBatch.from_struct_array(block["documents"].values)
             for name, field in (("n_best", "is_best"), ("count_sum", "count")):
-                weights = known.field(field).to_numpy(zero_copy_only=False)
-                documents = documents.append_column(name, pa.array(text_words.add_up(word_pairs.add_up(weights))))
+                of_words = word_pairs.add_up(known.field(field).to_numpy(zero_copy_only=False), repeats)
+                documents = documents.append_column(name, pa.array(text_words.add_up(of_words)))
             yield documents
 
     documents = (

@@ -36,6 +36,11 @@ class Incidence(NamedTuple):
     columns: np.ndarray
     width: int
 
+    @classmethod
+    def of_runs(cls, starts: np.ndarray) -> Self:
+        """The matrix whose rows take consecutive runs of the columns, as tokens take the bytes of a text."""
+        return cls(starts, np.arange(starts[-1]), starts[-1])
+
     @property
     def height(self) -> int:
         return len(self.starts) - 1
@@ -64,9 +69,9 @@ class Incidence(NamedTuple):
         starts = np.searchsorted(cells, np.arange(self.height + 1) << shift)
         return Incidence(starts, cells & ((1 << shift) - 1), other.width), values
 
-    def add_up(self, weights: np.ndarray) -> np.ndarray:
-        """The product with a vector of integers: for each row, the sum of the weights of its columns."""
-        return np.diff(offsets_of(weights[self.columns])[self.starts])
+    def add_up(self, weights: np.ndarray, repeats: np.ndarray | int = 1) -> np.ndarray:
+        """The product with a vector of integers: for each row, the sum of its columns' weights, each `repeats` times."""
+        return np.diff(offsets_of(weights[self.columns] * repeats)[self.starts])
 
     def bands(self, entries: int) -> list[Self]:
         """The matrix cut between rows into parts of about so many entries, which keeps their products small."""

@@ -69,16 +69,21 @@ def id_groups(a_tokens, b_tokens):
 def plain_report(docs, tokens_of):
     tokens = [tokens_of(text) for _, text in docs]
     groups = [id_groups(*own) for own in tokens]
-    links = [[pair for group in own for pair in product(*group)] for own in groups]
+    links = [Counter() for _ in groups]
+    for linked, own in zip(links, groups):
+        for a_ids, b_ids in own:
+            for a, b in product(set(a_ids), set(b_ids)):
+                linked[a, b] += a_ids.count(a) * b_ids.count(b)
     counts, highest = Counter(pair for own in links for pair in set(own)), defaultdict(int)
     for (a, _), count in counts.items():
         highest[a] = max(highest[a], count)
     report = []
     for (doc_id, _), (a_tokens, b_tokens), own, linked in zip(docs, tokens, groups, links):
         written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in own)
-        best, total = sum(counts[pair] == highest[pair[0]] for pair in linked), sum(map(counts.get, linked))
+        best = sum(times for pair, times in linked.items() if counts[pair] == highest[pair[0]])
+        total = sum(times * counts[pair] for pair, times in linked.items())
         digest = written and sha256(written.encode()).hexdigest()
-        report.append((doc_id, len(a_tokens), len(b_tokens), len(own), len(linked), best, total, digest))
+        report.append((doc_id, len(a_tokens), len(b_tokens), len(own), linked.total(), best, total, digest))
     return [(a, b, count, count == highest[a]) for (a, b), count in counts.items()], report
 
 
@@ -92,6 +97,13 @@ def test_counts_of_odd_rows_in_small_blocks(spark, awkward, tokens_of):
         assert_same(found, expected)
 
 
+def test_a_group_with_billions_of_links_is_counted_without_listing_them(spark, tokens_of):
+    docs = [(1, "bc" * 60_000), (2, "bcbcbcbc and more")]
+    _, expected = plain_report(docs, tokens_of)
+    assert max(row[4] for row in expected) > 2**31
+    assert_same(alignment.count_links(small_table(spark, docs, DOCS))[1], expected)
+
+
 def test_overlaps_and_links_follow_from_the_byte_ranges(spark, awkward, tokens_of):
     expected = []
     for doc_id, text in awkward:
@@ -102,14 +114,14 @@ def test_overlaps_and_links_follow_from_the_byte_ranges(spark, awkward, tokens_o
         overlaps = [(*link, size) for link, size in zip(links, shared) if size > 0]
         expected.append((doc_id, a_tokens, b_tokens, overlaps, links))
     assert any(len(overlaps) < len(links) for *_, overlaps, links in expected)
-    assert_same(alignment.align_tokens(small_table(spark, awkward, DOCS)), expected)
+    assert_same(alignment.align_tokens(small_table(spark, awkward, DOCS), list_links=True), expected)
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None)], [(1, "▁")]])
 def test_tables_without_tokens(spark, docs):
     pairs, report = alignment.count_links(small_table(spark, docs, DOCS))
     assert pairs.collect() == [] and report.collect() == [(1, 0, 0, 0, 0, 0, 0, "")] * len(docs)
-    assert alignment.align_tokens(small_table(spark, docs, DOCS)).collect() == [(1, [], [], [], [])] * len(docs)
+    assert alignment.align_tokens(small_table(spark, docs, DOCS)).collect() == [(1, [], [], [])] * len(docs)
 
 
 def test_texts_stay_whole_for_tokenizers_that_cross_spaces():
