@@ -5,18 +5,19 @@ The pages of a host share a template, so whatever they have in common is not the
 1. Each page is parsed once, into block elements and their texts. Elements that are reached by the same tags and
    classes on the same host are one *node*, so grouping by node merges a site's pages into its style tree.
 2. A node's *content* is important if its texts are not spread over many pages, and its *presentation* if its
-   children differ from page to page. Both are measured as entropies. Text in links has no importance.
-3. Every page gets the figures of its own nodes. It keeps the branch in which the important text gathers, without
-   the branches of low importance in it.
+   children differ from page to page. Both are entropies, relative to the number of pages that have the node.
+3. Every page gets the figures of its own nodes. It keeps the branch in which the important text outside links
+   gathers, without the branches in it that are of low importance or mostly links.
 
-Adverts and reader comments change as much as articles do, and a site may have a single page. So a branch that calls
-itself a menu, an advert, a comment or the like has no importance either, whatever its entropy.
+Adverts and reader comments change as much as articles do, and a site may have a single page. So a branch also goes if
+its tag, or a whole name of it, says that it is a menu, an advert, a comment or the like. One such word within a name,
+as in `side-effects` or `comments-open`, says nothing, and the entropies decide.
 
 No site's tree is ever held in one place, so a host may have any share of the pages.
 """
 
 import re
-from collections import Counter
+from collections import Counter, namedtuple
 from collections.abc import Callable
 from functools import lru_cache
 from html import unescape
@@ -44,12 +45,19 @@ _ENDED_BY |= {tag: group for group in ({"dd", "dt"}, {"td", "th"}, _HEADINGS) fo
 # The tags, and the words in classes, ids and roles, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr login "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert anzeige banner breadcrumb breadcrumbs "
+    "comentario comentarios comment commentaire commentaires commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright disqus foot footer gdpr kommentar kommentare login menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo publicidad publicite related replies reply search share sharing "
+    "side sidebar signup social sponsor sponsored subscribe toolbar topbar werbung widget".split()
 )
 _HEADER_WORDS = {"head", "header", "masthead"}
+# The words that only say what form a part has or where it stands, as in `comment-list` or `left-sidebar`.
+_LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box button buttons col column container content desktop form global "
+    "icons inline inner item items left link links list main media mobile outer page panel post posts primary reader "
+    "right secondary section site slot sticky text thread top unit user wrap wrapper".split()
+)
 
 # What an element's markup says about it, as bits.
 _FURNITURE, _HEADER, _MAIN, _ARTICLE, _HEADLINE, _IS_PROSE, _UNNAMED = (1 << bit for bit in range(7))
@@ -62,6 +70,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_WITHIN_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _OUTLINE = """
@@ -69,8 +78,7 @@ _OUTLINE = """
     blocks array<struct<element: int, text: string, linked: int>>
 """
 
-# A text on this many pages of a site belongs to its template, however many more pages the site has.
-_FULLY_SPREAD = 16
+_Figures = namedtuple("_Figures", "presentation content chars unlinked")
 
 # The figures of so many nodes take about 50 MB.
 _MAX_BROADCAST_NODES = 1_000_000
@@ -80,18 +88,24 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     """An element's signature, which is its tag with the words of its class, id and role, and its marks."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-    # A name such as `has-sidebar` or `tag-social` does not say what the element is.
+    # Names such as `has-sidebar` or `tag-sports` differ between pages of one template, and would split their node.
     names = re.sub(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*", "", names)
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    names = [{word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in names.split()]
+    words = set().union(*names)
+
+    def is_called(listed: set[str]) -> bool:
+        # A heading is named after what it says.
+        return tag not in _HEADINGS and any(name & listed and name - _LAYOUT_WORDS <= listed for name in names)
+
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
     marks = {
-        _FURNITURE: hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS,
-        _HEADER: tag == "header" or words & _HEADER_WORDS and tag not in _HEADINGS,
+        _FURNITURE: hidden or tag in _FURNITURE_TAGS or is_called(_FURNITURE_WORDS),
+        _HEADER: tag == "header" or is_called(_HEADER_WORDS),
         _MAIN: tag == "main" or given.get("role") == "main",
         _ARTICLE: tag == "article",
         _HEADLINE: tag == "h1",
         _IS_PROSE: tag in _PROSE,
-        _UNNAMED: not words,
+        _UNNAMED: not words or tag in _HEADINGS,
     }
     return " ".join([tag, *sorted(words)]), sum(mark for mark, applies in marks.items() if applies)
 
@@ -100,7 +114,7 @@ def _parse(html: str, site: str, describe: Callable[[str, str], tuple[str, int]]
     """The elements of a page, each after its parent, and its blocks of text. Broken markup is read as browsers do."""
     elements, children = [[xxh3_64_intdigest(site.encode()) >> 1, 0, 0]], [{}]
     stack, depths, blocks = [("", 0)], Counter(), []
-    pieces, linked, in_link, muted, title = [], 0, False, [], ""
+    pieces, linked, in_link, in_code, muted, title = [], 0, False, False, [], ""
 
     parts = iter([*_MARKUP.split(html), None, None, "/", "html", ""])
     for text, unseen, content, closing, tag, attributes in zip(*[parts] * 6):
@@ -112,10 +126,16 @@ def _parse(html: str, site: str, describe: Callable[[str, str], tuple[str, int]]
             continue
         tag = tag.lower()
         if tag in _INLINE:
-            in_link = not closing and "href" in attributes.lower() if tag == "a" else in_link
+            if tag == "a":
+                is_own_anchor = stack[-1][0] in _HEADINGS and _WITHIN_PAGE.search(attributes)
+                in_link = not closing and "href" in attributes.lower() and not is_own_anchor
+            elif tag == "code":
+                in_code = not closing
+            # In a listing, classes name the parts of a program.
+            may_be_furniture = attributes and tag in ("a", "span", "ins") and not (in_code or depths["pre"])
             if muted and tag == muted[0]:
                 muted = muted[1:] if closing else [*muted, tag]
-            elif attributes and tag in ("a", "span", "ins") and not muted and describe(tag, attributes)[1] & _FURNITURE:
+            elif may_be_furniture and not muted and describe(tag, attributes)[1] & _FURNITURE:
                 muted = [tag]
             continue
 
@@ -151,7 +171,7 @@ def _parse(html: str, site: str, describe: Callable[[str, str], tuple[str, int]]
 def _weigh_nodes(outlines: DataFrame) -> DataFrame:
     """The style trees of all sites: per `node`, the importance of its `presentation` and `content`, from 0 to 1.
 
-    `chars` is the length of the node's own text on an average page.
+    `chars` is the length of the node's own text on an average page, and `unlinked` that of its part outside links.
     """
     pages = outlines.select(F.explode(F.array_distinct("elements.node")).alias("node")).groupBy("node").count()
     # Entropies are scaled by what the pages could reach with one more, since few pages are weak evidence.
@@ -176,19 +196,18 @@ def _weigh_nodes(outlines: DataFrame) -> DataFrame:
         .agg(
             F.sum("chars").alias("chars"),
             F.sum("unlinked").alias("unlinked"),
-            F.sum(F.col("unlinked") * F.log(F.least(uses, F.lit(_FULLY_SPREAD)))).alias("spread"),
+            F.sum(F.col("unlinked") * F.log(uses)).alias("spread"),
         )
     )
-    spread_chars = F.col("spread") / F.least(full_entropy, F.log(F.lit(_FULLY_SPREAD + 1)))
-    own_chars = F.col("unlinked") - F.when(F.col("count") > 1, spread_chars).otherwise(0)
+    spread = F.when(F.col("count") > 1, F.try_divide("spread", "unlinked") / full_entropy).otherwise(0)
     return (
         pages.join(styles, "node")
         .join(texts, "node", "left")
         .select(
             "node",
             F.least(F.col("style_entropy") / full_entropy, F.lit(1.0)).alias("presentation"),
-            F.greatest(own_chars / F.col("chars"), F.lit(0.0)).alias("content"),
-            F.coalesce(F.col("chars") / F.col("count"), F.lit(0.0)).alias("chars"),
+            F.greatest(1 - spread, F.lit(0.0)).alias("content"),
+            *(F.coalesce(F.col(name) / F.col("count"), F.lit(0.0)).alias(name) for name in ("chars", "unlinked")),
         )
     )
 
@@ -199,8 +218,10 @@ def _prune(nodes: list[int], parents: list[int], marks: list[int], figures: dict
     upwards, downwards = range(count - 1, 0, -1), range(1, count)
 
     # Sizes are the site's averages, so a short article is still found where the site keeps its long ones.
-    chars = [figures[node][2] / namesakes[node] for node in nodes]
-    worth = [figures[node][1] * size for node, size in zip(nodes, chars)]
+    chars = [figures[node].chars / namesakes[node] for node in nodes]
+    unlinked = [figures[node].unlinked / namesakes[node] for node in nodes]
+    worth = [figures[node].content * size for node, size in zip(nodes, unlinked)]
+    of_node = [own * namesakes[node] for node, own in zip(nodes, worth)]
     gross, below = worth.copy(), marks.copy()
     for element in upwards:
         gross[parents[element]] += gross[element]
@@ -216,10 +237,15 @@ def _prune(nodes: list[int], parents: list[int], marks: list[int], figures: dict
         if not above[element] & _FURNITURE:
             worth[parents[element]] += worth[element]
             chars[parents[element]] += chars[element]
+            unlinked[parents[element]] += unlinked[element]
 
-    def importance(element: int) -> float:
-        content = worth[element] / chars[element] if chars[element] else 0.0
-        return content + (1 - content) * figures[nodes[element]][0] / 2
+    def content(element: int) -> float:
+        return worth[element] / unlinked[element] if unlinked[element] else 0.0
+
+    def is_important(element: int, within: int) -> bool:
+        """Whether a branch's composite importance is high enough beside the content of one around it."""
+        composite = content(element) + (1 - content(element)) * figures[nodes[element]].presentation / 2
+        return composite > min_importance * content(within) and 2 * unlinked[element] >= chars[element]
 
     candidates = [element for element in range(count) if not above[element] & _FURNITURE]
     headline = max(
@@ -228,7 +254,7 @@ def _prune(nodes: list[int], parents: list[int], marks: list[int], figures: dict
         default=None,
     )
     # A heading that stays the same outside the article is the name of the site.
-    if headline and not above[headline] & (_ARTICLE | _MAIN) and importance(headline) < min_importance * importance(0):
+    if headline and not above[headline] & (_ARTICLE | _MAIN) and not is_important(headline, 0):
         headline = None
     holds_headline, element = set(), headline
     while element:
@@ -240,7 +266,7 @@ def _prune(nodes: list[int], parents: list[int], marks: list[int], figures: dict
     if articles:
         top = max(articles, key=lambda element: (element in holds_headline, worth[element]))
     else:
-        top = headline or max(candidates, key=lambda element: figures[nodes[element]][1] * figures[nodes[element]][2])
+        top = headline or max(candidates, key=lambda element: of_node[element])
         needed = worth[0] * (0.5 if headline else 0.8)
         while top and not marks[top] & _MAIN:
             is_whole = namesakes[nodes[top]] == 1 and not marks[top] & (_IS_PROSE | _HEADER)
@@ -248,23 +274,23 @@ def _prune(nodes: list[int], parents: list[int], marks: list[int], figures: dict
                 break
             top = parents[top]
 
-    kept, least = [element == top for element in range(count)], min_importance * importance(top)
+    kept = [element == top for element in range(count)]
     for element in range(top + 1, count):
         if kept[parents[element]] and not above[element] & _FURNITURE:
             # Plain paragraphs and headings may well repeat within a site, but a list of links is a menu.
             is_plain = marks[element] & _UNNAMED and (marks[element] | marks[parents[element]]) & _IS_PROSE
             is_header = above[element] & marks[element] & _HEADER and not above[element] & _ARTICLE
-            matters = importance(element) > least or 2 * worth[element] > worth[top]
+            matters = is_important(element, top) or 2 * worth[element] > worth[top]
             kept[element] = element in holds_headline or not is_header and bool(matters or is_plain and worth[element])
     return kept
 
 
-def extract_articles(pages: DataFrame, min_importance: float = 0.45) -> DataFrame:
+def extract_articles(pages: DataFrame, min_importance: float = 0.75) -> DataFrame:
     """The main text of every page: `page_id`, `url` and `text`. Other columns are ignored.
 
     Character references are decoded, white space within a block becomes one space, and the blocks are joined by
     line breaks in page order. `<br>` ends a block. A branch of the article goes if its importance is not above
-    `min_importance` times that of the whole. The parsed pages are kept as a table in the shared scratch folder.
+    `min_importance` times that of the whole article's content. The parsed pages are kept in the shared scratch folder.
 
     Null or empty HTML, and a page of nothing but furniture, give an empty text. A page without a host in its `url`
     is a site of its own. Every row gives a row, so repeated and null ids do no harm; of equally good articles the
@@ -296,9 +322,7 @@ def extract_articles(pages: DataFrame, min_importance: float = 0.45) -> DataFram
         .select(F.xxhash64("nodes").alias("layout"), F.explode("nodes").alias("node"))
         .join(_weigh_nodes(outlines).checkpoint(), "node")
         .groupBy("layout")
-        .agg(
-            F.collect_list(F.struct("node", F.array("presentation", "content", "chars").alias("values"))).alias("tree")
-        )
+        .agg(F.collect_list(F.struct("node", F.array(*_Figures._fields).alias("values"))).alias("tree"))
         .checkpoint()
     )
     if (layouts.agg(F.sum(F.size("tree"))).first()[0] or 0) <= _MAX_BROADCAST_NODES:
@@ -309,7 +333,8 @@ def extract_articles(pages: DataFrame, min_importance: float = 0.45) -> DataFram
         kept = []
         for page in zip(nodes, parents, marks, known, values):
             *outline, tree_nodes = (column.values.to_numpy().tolist() for column in page[:4])
-            figures = dict(zip(tree_nodes, page[4].values.flatten().to_numpy().reshape(-1, 3).tolist()))
+            rows = page[4].values.flatten().to_numpy().reshape(len(tree_nodes), -1).tolist()
+            figures = dict(zip(tree_nodes, map(_Figures._make, rows)))
             kept.append(_prune(*outline, figures, min_importance))
         return pa.array(kept, pa.list_(pa.bool_()))
 

@@ -1,7 +1,9 @@
 """Main text of the corpus pages, and of made-up sites whose articles are known."""
 
+import math
 import random
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow.parquet as pq
@@ -86,6 +88,58 @@ def test_an_unmarked_box_that_rotates_among_some_adverts_goes(spark):
     assert extract(spark, pages) == articles
 
 
+def test_one_word_of_a_name_removes_nothing(spark):
+    layouts = [
+        '<div class="post comments-open"><h2>{0}</h2><p>{1}<p>{2}</div>',
+        '<main><h1>{0}</h1><div class="article-body social-enabled"><p>{1}<p>{2}</div></main>',
+        '<article><h1>{0}</h1><p>{1}</p><section id="side-effects"><p>{2}</p></section></article>',
+        '<article><h1>{0}</h1><h2 id="binary-search">{1}</h2><p>{2}</p></article>',
+        '<article><h1>{0}</h1><h2 id="search">{1}</h2><pre><span class="comment">{2}</span></pre></article>',
+        '<article><h1>{0}</h1><p>{1}</p><pre><span class="hljs-comment">{2}</span></pre></article>',
+        '<article><h1>{0}</h1><h2><a href="#s">{1}</a></h2><p>{2}</p></article>',
+        '<article><h1>{0}</h1><p>{1}<p>{2}</p><div class="kommentare">{3}</div><div id="ad-slot-2">{3}</div></article>',
+    ]
+    pages = []
+    for site, layout in enumerate(layouts):
+        for number in range(31):
+            texts = [f"Text {part} of page {number}." for part in range(4)]
+            pages.append((f"http://site{site}-{number // 30}.example/", layout.format(*texts), "\n".join(texts[:3])))
+    assert extract(spark, pages) == [text for _, _, text in pages]
+
+
+def test_without_any_telling_markup_the_entropies_decide(spark, monkeypatch):
+    def boxes(number):
+        story = [f"Line {line} of the story that page {number} alone tells." for line in range(2 + number % 3)]
+        return ["A greeting that is the same everywhere. " * 9], story, [f"Offer {number % 4}."], ["Tell a friend."]
+
+    def html(number):
+        greeting, story, offer, plea = ("".join(f"<p>{text}</p>" for text in box) for box in boxes(number))
+        ruler = "<section></section>" * (number % 5 == 0)
+        return f"<div>{greeting}</div><div>{story}<div>{offer}</div>{ruler}<div>{plea}</div></div>"
+
+    def entropy(counts):
+        return -sum(count / sum(counts) * math.log(count / sum(counts)) for count in counts)
+
+    def content(texts):
+        spread = sum(len(text) * entropy([1] * Counter(texts)[text]) for text in texts) / sum(map(len, texts))
+        return 1 - spread / math.log(41)
+
+    pages, stories = zip(*((("http://plain.example/", html(n)), "\n".join(boxes(n)[1])) for n in range(40)))
+    trees, weigh = [], style_tree._weigh_nodes
+    monkeypatch.setattr(style_tree, "_weigh_nodes", lambda outlines: trees.append(weigh(outlines)) or trees[0])
+    assert extract(spark, pages) == list(stories)
+
+    nodes = trees[0].collect()
+    expected = [content([text for number in range(40) for text in boxes(number)[box]]) for box in range(4)]
+    assert sorted(node.content for node in nodes if node.chars) == pytest.approx(sorted(expected))
+    varied = [node.presentation for node in nodes if node.presentation > 1e-9]
+    assert varied == pytest.approx([entropy([8, 32]) / math.log(41)])
+
+    flat = dict.fromkeys(["content", "presentation"], F.lit(1.0))
+    monkeypatch.setattr(style_tree, "_weigh_nodes", lambda outlines: weigh(outlines).withColumns(flat))
+    assert not set(extract(spark, pages)) & set(stories)
+
+
 def test_a_site_of_copies_keeps_its_article(spark):
     pages = [page for name in ("tags", "classes") for page in make_site(name, 1)] * 20
     assert extract(spark, pages) == [text for _, _, text in pages]
@@ -96,6 +150,7 @@ def test_odd_markup(spark):
         None: "",
         "": "",
         "just text": "just text",
+        "<article><p>first</p></article><article><p>other</p></article>": "first",
         "<nav>Home</nav><footer>Imprint</footer>": "",
         "<p>a &amp;lt; b&nbsp;&#x1F600;\n\t c<b>d</b> < e<BR>f<p title='>'>g": "a &lt; b 😀 cd < e\nf\ng",
         "<script>'</p>'</script><!-- <p>no --><p>yes<span hidden>no<span>no</span>no</span>!<style>p{}": "yes!",
