@@ -110,17 +110,12 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, penalty: float, steps: int) -
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_train_docs: int = 20_000,
-    n_features: int = 2000,
-    penalty: float = 0.1,
-    steps: int = 400,
+    docs: DataFrame, labels: DataFrame, max_train_docs: int = 20_000, penalty: float = 0.1, steps: int = 400
 ) -> ToxicityModel:
     """Learn sentence scores from the `toxic` flags (0 or 1) that `labels` gives to the `doc_id`s of `docs`.
 
-    The whole texts of at most `max_train_docs` labelled ids are used, drawn by a hash of the id. `n_features` words
-    and stems enter the fit, and `penalty` drives the weights of the needless ones to 0.
+    The whole texts of at most `max_train_docs` labelled ids are used, drawn by a hash of the id. All their words and
+    stems that lean towards toxic documents enter the fit, and `penalty` drives the weights of the needless ones to 0.
 
     Null ids and null labels are left out. An id with several labels is toxic if one says so, and of several texts
     under one id the last in sort order is used. Equal texts count once. Without a toxic example the model scores
@@ -165,13 +160,8 @@ def fit_toxicity(
     if not usual:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -30.0)
     share = (F.col("toxic") + usual) / (F.col("texts") + 1)
-    evidence = F.col("texts") * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
-    leaning = (
-        counts.where((F.col("toxic") > 1) & (share / (1 - share) > 3 * usual / (1 - usual)))
-        .orderBy(evidence.desc(), "feature")
-        .limit(n_features)
-    )
-    features = np.sort(np.array([row["feature"] for row in leaning.collect()], np.int64))
+    leaning = counts.where((F.col("toxic") > 1) & (share / (1 - share) > 3 * usual / (1 - usual)))
+    features = np.sort(leaning.select("feature").toArrow()["feature"].to_numpy())
 
     @F.arrow_udf("n_sentences long, found array<struct<sentence: int, feature: int>>")
     def to_bag(column: pa.Array) -> pa.Array:
@@ -202,9 +192,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     `threshold`; if only the document as a whole does, its highest ones. Each has `start` and `end` (code points from
     0, end exclusive) and its own `score`.
 
-    A null text, or one without words, scores 0. Texts of any length are read whole. Rows are independent, so
-    repeated rows and empty tables need no care. Other columns pass through, and those named like the new ones are
-    replaced.
+    A null text, or one without words, scores 0. Texts of any length are read whole. Every sentence adds a little to
+    a noisy-or, so a clean text of thousands of sentences can pass 0.5; judge such texts by their sentences' scores.
+    Sentences that tie for the highest are all listed. Rows are independent, so repeated rows and empty tables need no
+    care. Other columns pass through, and those named like the new ones are replaced.
     """
 
     @F.arrow_udf("score double, offending array<struct<start: long, end: long, score: double>>")

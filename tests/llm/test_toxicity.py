@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from callgauge.llm import toxicity
 from callgauge.llm.toxicity import fit_toxicity, predict_toxicity, score_toxicity
 
 DOCS, LABELS = "doc_id long, text string", "doc_id long, toxic int"
@@ -56,6 +58,36 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert whole == pytest.approx(1 - math.prod(1 - part for part in parts))
 
 
+def test_scores_follow_from_the_weights_and_tied_sentences_are_all_blamed(spark):
+    # Each of these words weighs by itself and by its stem, which longer words share.
+    weights = {"grobnak": (2.0, 1.0), "meh": (0.5, 0.25)}
+    hashes = toxicity._Sentences([" ".join(weights).encode()]).features()[1]
+    values = np.array(list(zip(*weights.values()))).ravel()
+    model = toxicity.ToxicityModel(np.sort(hashes), values[np.argsort(hashes)], -3.5)
+
+    def chance(sentence):
+        words = sentence.lower().split()
+        stems = {word[:6] for word in words}
+        odds = sum(own * (word in words) + stem * (word[:6] in stems) for word, (own, stem) in weights.items()) - 3.5
+        return 1 / (1 + math.exp(-odds))
+
+    texts = ["fine", "meh meh.Grobnaks here", "grobnak meh.fine", "a grobnak.meh.grobnak b"]
+    rows = score_toxicity(spark.createDataFrame(list(enumerate(texts)), DOCS), model).collect()
+    expected = [1 - math.prod(1 - chance(sentence) for sentence in text.split(".")) for text in texts]
+    assert [row.score for row in rows] == pytest.approx(expected)
+    blamed = [[row.text[span.start : span.end] for span in row.offending] for row in rows]
+    assert blamed == [[], [], ["grobnak meh"], ["a grobnak", "grobnak b"]]
+
+
+def test_every_leaning_feature_enters_the_fit(spark):
+    insults = [f"x{number}" for number in range(1500)]
+    docs = [f"{insult} {other}" for insult in insults for other in ("one", "two")]
+    docs += [f"one two {' '.join(f'w{number + step}' for step in range(40))}" for number in range(3000)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id < 3000)) for doc_id in range(len(docs))], LABELS)
+    model = fit_toxicity(spark.createDataFrame(list(enumerate(docs)), DOCS), labels)
+    assert {*toxicity._Sentences([" ".join(insults).encode()]).features()[1]} <= {*model.features}
+
+
 def test_odd_documents_and_clashing_columns(spark, model, odd_docs):
     docs = [*odd_docs, (1, "w1 w2 w3. " * 300), (2, "w1 w2 w3 " * 50_000 + ". grobnak")]
     rows = score_toxicity(spark.createDataFrame(docs, DOCS).withColumn("score", F.lit("old")), model).collect()
