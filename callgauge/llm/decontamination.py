@@ -9,6 +9,8 @@ A prefix-filtered set join finds the places where a document contains one.
 3. A candidate goes if the document is shorter than the window, or if the shingle's position in it leaves no room
    for the window's words on either side.
 4. The remaining candidates are verified word by word, on a stretch of the document as long as the window.
+5. Windows that the same items share form one *circle*, and items are listed once per distinct set of circles. So a
+   preamble that many items and documents have in common does not multiply them.
 
 Documents are never shuffled. A bit filter of fixed size keeps shingles that cannot match from leaving their task;
 a very large benchmark fills it up and lets more through to the join, which costs time but changes no result.
@@ -77,6 +79,12 @@ def _passing_shingles(words: Words, width: int, bits: np.ndarray) -> tuple[np.nd
     return texts[passing], firsts[passing], hashes[passing]
 
 
+def _quoted_items(found: DataFrame, circles: DataFrame) -> DataFrame:
+    """For each distinct set of `circles` that documents quote, a row per circle with its `item_ids`."""
+    quoted = found.select("circles").distinct().withColumn("circle", F.explode("circles"))
+    return quoted.join(circles.drop("window").dropDuplicates(["circle"]).checkpoint(), "circle")
+
+
 def find_contamination(
     docs: DataFrame, items: DataFrame, window_words: int = 13, min_percent: float = 5, shingle_words: int = 4
 ) -> DataFrame:
@@ -151,6 +159,13 @@ def find_contamination(
     scanned = docs.select(document.alias("document"), probe("text").alias("scan")).select("document", "scan.*")
     scanned = scanned.checkpoint()
 
+    circles = (
+        windows.join(prefixes, "window", "left_semi")
+        .groupBy("window")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("circle", F.sha2(F.to_json("item_ids"), 256))
+        .checkpoint()
+    )
     length, start = F.size("window"), F.col("position") - F.col("offset")
     within_bounds = (length <= F.col("n_words")) & (start >= 0) & (start + length <= F.col("n_words"))
     stretch = F.slice("context", F.greatest(F.col("lead") - F.col("offset"), F.lit(0)) + 1, length)
@@ -161,12 +176,15 @@ def find_contamination(
         .withColumn("context", F.split("context", " +"))
         .where(stretch == F.col("window"))
         .select("document", "window", F.struct(start.alias("start"), (start + length).alias("end")).alias("match"))
-        .join(windows.select("window", "item_id").distinct(), "window")
+        .join(circles.select("window", "circle"), "window")
         .groupBy("document")
-        .agg(
-            F.sort_array(F.collect_set("match")).alias("matches"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(F.sort_array(F.collect_set("match")).alias("matches"), F.sort_array(F.collect_set("circle")).alias("circles"))
+        .checkpoint()
+    )
+    items_of = (
+        _quoted_items(found, circles)
+        .groupBy("circles")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
     )
 
     # In order of their starts, each match adds the words beyond the end of all earlier ones.
@@ -178,7 +196,7 @@ def find_contamination(
     n_hit = F.aggregate("matches", F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), add_match)["words"]
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return (
-        scanned.join(found, "document", "left")
+        scanned.join(found.join(items_of.checkpoint(), "circles"), "document", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("matches", "item_ids")})
         .select("document.*", "n_words", n_hit.cast("long").alias("n_hit"), "matches", "item_ids")
         .withColumn("contaminated", contaminated)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from callgauge.llm import decontamination
@@ -59,6 +60,16 @@ def test_short_items_and_near_misses_with_a_crowded_filter(spark, monkeypatch):
     assert overlap(spark, docs, items, window_words=6, shingle_words=3) == Counter(plain_overlap(docs, items, 6))
 
 
+@pytest.mark.parametrize("size", [40, 160])
+def test_a_shared_preamble_does_not_multiply_documents_by_items(spark, monkeypatch, size):
+    preamble = " ".join(f"shared{number}" for number in range(20))
+    texts = [(number, f"{preamble} own{number}") for number in range(size)]
+    joined, quoted_items = [], decontamination._quoted_items
+    monkeypatch.setattr(decontamination, "_quoted_items", lambda *given: joined.append(quoted_items(*given)) or joined[0])
+    assert overlap(spark, texts, texts) == Counter(plain_overlap(texts, texts))
+    assert joined[0].count() == 2 * size
+
+
 def test_one_word_in_twenty_contaminates(spark):
     docs = spark.createDataFrame([(1, "Rare-Pair " + "x " * 38), (2, "x " * 39 + "rare pair")], DOCS)
     rows = find_contamination(docs, spark.createDataFrame([(7, "rare pair!")], ITEMS)).orderBy("doc_id").collect()
