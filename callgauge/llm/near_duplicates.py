@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from callgauge.llm.packs import MESSAGES, PACK_BYTES, pack_texts, reply_to_packs, to_buckets
 from callgauge.llm.words import WHITE_SPACE, Words, scramble
+from callgauge.operators.components import connect
 from callgauge.sources.folders import ensure_checkpoint_dir
 
 # A text takes one more place in a block for every so many shingles, which bounds a block's memory.
@@ -196,34 +197,6 @@ def _link_tiles(places: DataFrame, sets: DataFrame, threshold: Fraction, orders:
     return members.groupBy("tile").applyInArrow(link, "high long, low long")
 
 
-def _connect(links: DataFrame) -> DataFrame:
-    """Rewire links (`high` > `low`) until each node points straight at the lowest one that it can reach.
-
-    Alternating large-star and small-star steps (Kiveris et al., 2014) never add links, and shorten a chain by
-    about half each time.
-    """
-    while True:
-        links = links.distinct().checkpoint()
-        nodes = (
-            links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-            .groupBy("node")
-            .agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
-            .where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
-            .checkpoint()
-        )
-        if nodes.isEmpty():
-            return links
-        lowered = links.join(nodes, F.col("low") == F.col("node"), "left").select(
-            "high", F.coalesce("lowest", "low").alias("low")
-        )
-        lowest = lowered.groupBy("high").agg(F.min("low").alias("lowest"))
-        links = (
-            lowered.join(lowest, "high")
-            .select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low"))
-            .where(F.col("high") != F.col("low"))
-        )
-
-
 def _join_sets(sets: DataFrame, threshold: Fraction, orders: int, block_texts: int) -> DataFrame:
     """Link every text (`high`) that is not the lowest of its class to the one that is (`low`)."""
     members = _neighbourhoods(sets, threshold, block_texts).checkpoint()
@@ -238,7 +211,7 @@ def _join_sets(sets: DataFrame, threshold: Fraction, orders: int, block_texts: i
         .distinct()
         .withColumn("label", F.col("text_id"))
     )
-    classes = _connect(_link_tiles(places, sets, threshold, orders))
+    classes = connect(_link_tiles(places, sets, threshold, orders))
 
     divided = sizes.where(F.col("blocks") > 1).select("pivot").checkpoint()
     if divided.isEmpty():
@@ -272,7 +245,7 @@ def _join_sets(sets: DataFrame, threshold: Fraction, orders: int, block_texts: i
         .select(tile.alias("tile"), "text_id", "label")
     )
     missed = _link_tiles(places, sets, threshold, orders).checkpoint()
-    return classes if missed.isEmpty() else _connect(classes.unionByName(missed))
+    return classes if missed.isEmpty() else connect(classes.unionByName(missed))
 
 
 def group_similar(
