@@ -24,6 +24,7 @@ from callgauge.operators.neighbours import (
     search_in_tiles,
     with_copies,
 )
+from callgauge.operators.ranking import with_running_total
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version, scratch_folder
 from callgauge.sources.schemas import API_DOCS, API_QUESTIONS
 
@@ -59,10 +60,11 @@ DOCUMENTS_HEADING = "\nHere are some reference docs:"
 _RARE_HOLDERS = 64
 
 _TILE_QUESTIONS = 65_536
+_TILE_ROUTED = 4096
 _TILE_POSTINGS = 1_000_000
 _EXACT_CELL_ROWS = 2048
 _APPROXIMATE_CELL_ROWS = 16
-_APPROXIMATE_ROUNDS = 2
+_TRAINING_ROUNDS = 2
 
 
 def ingest_api_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -223,14 +225,80 @@ def _search_postings(questions: pa.Table, postings: pa.Table, count: int) -> pa.
     return pa.table({"question_id": question_ids, "api_id": np.concatenate(found), "score": np.concatenate(scores)})
 
 
+def _in_shards(postings: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Add each record's `shard_no`. Records are sorted by their rarest common token, so a topic fills few shards."""
+    is_rare = F.col("holders") <= _RARE_HOLDERS
+    records = (
+        postings.join(bounds, ["hub", "token"])
+        .groupBy("hub", "api_id")
+        .agg(F.min(F.struct(is_rare, "holders", "token"))["token"].alias("topic"), F.count("*").alias("size"))
+    )
+    placed = with_running_total(records, F.col("size"), ["topic", "api_id"], ["hub"])
+    shard = F.floor((F.col("so_far") - 1) / _TILE_POSTINGS).alias("shard_no")
+    return postings.join(placed.select("api_id", shard), "api_id")
+
+
+def _promising_shards(questions: pa.Table, ceilings: pa.Table) -> pa.Table:
+    """The shards in which a record could reach a question's `needed` score or, if that is null, the likeliest one.
+
+    No record scores more than the `bound` of its shard: the sum of the shard's ceilings of the question's tokens.
+    """
+    shards, numbers = np.unique(ceilings["shard_no"].to_numpy(), return_inverse=True)
+    by_token = ceilings.append_column("row", pa.array(np.arange(len(ceilings)))).group_by("token", use_threads=False)
+    rows_of = dict(zip(*by_token.aggregate([("row", "list")]).select(["token", "row_list"]).to_pydict().values()))
+    heights, routes = ceilings["ceiling"].to_numpy(), []
+    for question_id, text, needed in zip(*questions.select(["question_id", "text", "needed"]).to_pydict().values()):
+        rows = np.array([row for token in text.split(" ") for row in rows_of.get(token, ())], int)
+        reached = np.unique(numbers[rows])
+        bounds = np.bincount(numbers[rows], heights[rows])[reached].astype(float)
+        chosen = np.argsort(-bounds)[:1] if needed is None else np.flatnonzero(bounds >= needed)
+        routes.append((np.full(len(chosen), question_id), shards[reached[chosen]], bounds[chosen]))
+    return pa.table(list(map(np.concatenate, zip(*routes))), ["question_id", "shard_no", "bound"])
+
+
+def _search_shards(visits: DataFrame, postings: DataFrame, count: int) -> DataFrame:
+    """The best records, with their `score`, of the shard that each question visits."""
+    return search_in_tiles(
+        Side(visits.select("hub", "shard_no", "question_id", "text"), "question_id", _TILE_QUESTIONS),
+        # A shard's first record may take it beyond the planned size.
+        Side(postings, "api_id", 2 * _TILE_POSTINGS),
+        ["hub", "shard_no"],
+        lambda block, shard: _search_postings(block, shard, count),
+        "question_id bigint, api_id bigint, score double",
+    )
+
+
+def _search_promising_shards(questions: DataFrame, postings: DataFrame, ceilings: DataFrame, count: int) -> DataFrame:
+    """Search each question's likeliest shard, and then only those whose bound reaches the last score found there."""
+
+    def route(asking: DataFrame) -> DataFrame:
+        sides = Side(asking, "question_id", _TILE_ROUTED), Side(ceilings, "shard_no", _TILE_POSTINGS)
+        return search_in_tiles(*sides, ["hub"], _promising_shards, "question_id bigint, shard_no bigint, bound double")
+
+    likeliest = (
+        route(questions.withColumn("needed", F.lit(None).cast("double")))
+        .groupBy("question_id")
+        .agg(F.max_by("shard_no", "bound").alias("shard_no"))
+        .checkpoint()
+    )
+    found = _search_shards(questions.join(likeliest, "question_id"), postings, count).checkpoint()
+    last_scores = found.groupBy("question_id").agg(F.when(F.count("*") >= count, F.min("score") - 1e-6).alias("needed"))
+    others = (
+        route(questions.join(last_scores.fillna(-np.inf, "needed"), "question_id"))
+        .join(likeliest, ["question_id", "shard_no"], "left_anti")
+        .checkpoint()
+    )
+    return found.unionByName(_search_shards(questions.join(others, "question_id"), postings, count))
+
+
 def bm25_top_apis(
     spark: SparkSession, data_dir: str, index_dir: str | None = None, count: int = 5, input_format: str = "parquet"
 ) -> DataFrame:
     """Retrieve the best API records for every question by BM25 over their raw text, exactly.
 
     Common words link nearly every question to nearly every record, so joining on all tokens would emit all pairs.
-    A join on the rare tokens alone settles most questions. Only for the others are the index's `postings` sharded
-    by record and searched where they lie.
+    A join on the rare tokens alone settles most questions. The others search the index's `postings` where they lie. A
+    catalog that overfills a task is cut into `shards`, and a question skips those whose `ceilings` rule them out.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
@@ -249,22 +317,29 @@ def bm25_top_apis(
         _term_statistics(apis).write.parquet(f"{index}/terms")
         terms = spark.read.schema(TERMS_SCHEMA).parquet(f"{index}/terms")
         _postings(apis, terms).write.parquet(f"{index}/postings")
-        spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings").groupBy("hub", "token").agg(
+        postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings")
+        bounds = postings.groupBy("hub", "token").agg(
             F.count("*").alias("holders"), F.max("weight").alias("highest"), F.min("weight").alias("lowest")
-        ).write.parquet(f"{index}/bounds")
+        )
+        if postings.count() > _TILE_POSTINGS:
+            _in_shards(postings, bounds.checkpoint()).write.parquet(f"{index}/shards")
+            # A record that lacks a token gets 0 for it, which is more than a negative weight.
+            ceiling = F.greatest(F.max("weight"), F.lit(0.0)).alias("ceiling")
+            ceilings = spark.read.parquet(f"{index}/shards").groupBy("hub", "shard_no", "token").agg(ceiling)
+            ceilings.write.parquet(f"{index}/ceilings")
+        bounds.write.parquet(f"{index}/bounds")
     bounds = spark.read.schema(BOUNDS_SCHEMA).parquet(f"{index}/bounds")
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings")
     copies = spark.read.schema("content string, api_id bigint").parquet(f"{index}/copies")
 
     questions = questions.select("hub", "question_id", "text").dropna()
     settled = _join_on_rare_tokens(questions, postings, bounds, count).checkpoint()
-    searched = search_in_tiles(
-        Side(questions.join(settled, "question_id", "left_anti"), "question_id", _TILE_QUESTIONS),
-        Side(postings, "api_id", _TILE_POSTINGS),
-        ["hub"],
-        lambda block, shard: _search_postings(block, shard, count),
-        "question_id bigint, api_id bigint, score double",
-    )
+    unsettled = questions.join(settled, "question_id", "left_anti")
+    if max(finished_versions(spark, index_dir, "bounds")) not in finished_versions(spark, index_dir, "ceilings"):
+        searched = _search_shards(*(rows.withColumn("shard_no", F.lit(0)) for rows in (unsettled, postings)), count)
+    else:
+        shards, ceilings = (spark.read.parquet(f"{index}/{table}") for table in ("shards", "ceilings"))
+        searched = _search_promising_shards(unsettled, shards, ceilings, count)
     best_first = Window.partitionBy("question_id").orderBy(F.round("score", TIE_DECIMALS).desc(), F.desc("api_id"))
     rank = F.row_number().over(best_first).alias("rank")
     best_records = settled.unionByName(searched).select("*", rank).where(F.col("rank") <= count)
@@ -320,7 +395,7 @@ def cosine_top_apis(
     questions = reader.schema(API_QUESTIONS).load(f"{data_dir}/api_questions.{input_format}")
 
     index_dir = f"{index_dir or scratch_folder(spark)}/vectors"
-    members, cells, copies = _vector_index(apis, index_dir, _EXACT_CELL_ROWS, rounds=0)
+    members, cells, copies = _vector_index(apis, index_dir, _EXACT_CELL_ROWS, _TRAINING_ROUNDS)
     found = nearest_neighbours(_unit_vectors(questions, F.col("question_id")), members, cells, count)
     return keep_nearest(with_copies(found, copies, "neighbour", F.col("neighbour"), count), count).select(
         F.col("id").alias("question_id"),
@@ -350,7 +425,7 @@ def approx_top_apis(
     questions = reader.schema(API_QUESTIONS).load(f"{data_dir}/api_questions.{input_format}")
 
     index_dir = f"{index_dir or scratch_folder(spark)}/cells-{seed}"
-    members, cells, copies = _vector_index(apis, index_dir, _APPROXIMATE_CELL_ROWS, _APPROXIMATE_ROUNDS, seed)
+    members, cells, copies = _vector_index(apis, index_dir, _APPROXIMATE_CELL_ROWS, _TRAINING_ROUNDS, seed)
     probes = _unit_vectors(questions, F.col("question_id"))
     found = approximate_neighbours(probes, members, cells, count, TARGET_RECALL, trial_questions, seed)
     return keep_nearest(with_copies(found, copies, "neighbour", F.col("neighbour"), count), count).select(

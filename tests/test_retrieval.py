@@ -117,6 +117,21 @@ def test_only_questions_that_rare_tokens_cannot_settle_visit_the_shards(spark, m
     assert {row.question_id for row in visitors[0].collect()} == {1, 3, 4}
 
 
+def test_questions_skip_the_shards_that_their_bounds_rule_out(spark, make_data, monkeypatch):
+    texts = [f"the topic{n} kind{n % 3}" for n in range(12)] + ["the", "unheard of"]
+    catalog = (f"topic{n % 12} kind{n % 7} name{n}" + " the" * (n % 5) for n in range(1200))
+    data = make_data(
+        api_docs=[{"api_id": n, "hub": "h", "record": record} for n, record in enumerate(catalog)],
+        api_questions=[{"question_id": n, "hub": "h", "text": text} for n, text in enumerate(texts)],
+    )
+    visits, search = [], retrieval._search_shards
+    monkeypatch.setattr(retrieval, "_TILE_POSTINGS", 190)
+    monkeypatch.setattr(retrieval, "_search_shards", lambda *given: visits.extend(records(given[0])) or search(*given))
+    assert_same(retrieval.bm25_top_apis(spark, data.path), data.stated("bm25_top_apis"))
+    visited = {question: len(own) for question, own in grouped(visits, lambda visit: visit["question_id"]).items()}
+    assert visited.pop(12) == 24 and len(visited) == 12 and max(visited.values()) <= 3
+
+
 def test_compared_pairs_grow_slower_than_all_pairs_in_few_dimensions(spark, monkeypatch):
     pairs, shares, search_cells = [], [], neighbours._search_cells
 
