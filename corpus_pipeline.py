@@ -1,7 +1,8 @@
 """Turn raw documents into token ids for training: filter, deduplicate, decontaminate, mask and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns in `DOCUMENT_COLUMNS`; any other input columns are dropped. An empty table stays empty.
+return the columns in `DOCUMENT_COLUMNS`; any other input columns are dropped. An empty table stays empty, and every
+stage reads texts whole, however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,11 @@ MAX_BROADCAST_DOCUMENTS = 500_000
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop the texts that are close to none of them.
 
-    Null texts and texts without a letter go too. A null `lang` is no reason to go, and stays null.
+    Null texts and texts without a letter go too. A null `lang` is no reason to go, and is filled with the predicted
+    one. Each row is judged by itself, so repeated rows stay or go together.
     """
-    model = fit_languages(docs)
-    return identify_languages(docs, model).where(~F.col("rejected")).select(DOCUMENT_COLUMNS)
+    known = identify_languages(docs, fit_languages(docs)).where(~F.col("rejected"))
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,7 +91,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids` and `n_tokens` by the byte-level vocabulary in `TOKENIZER_DIR`. A null text has no tokens."""
+    """Add `token_ids` and `n_tokens` by the byte-level vocabulary in `TOKENIZER_DIR`.
+
+    Every row gives a row, repeated ones too, and a null text has no tokens.
+    """
     encoded = encode_texts(docs.select(DOCUMENT_COLUMNS), read_ranks())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
