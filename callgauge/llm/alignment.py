@@ -131,7 +131,7 @@ class _Alignment:
         return a_kinds.columns[a] << 32 | b_kinds.columns[b], a_repeats[a] * b_repeats[b], starts
 
     def summaries(self) -> pa.RecordBatch:
-        """Per string: its sizes, its id `pairs` with their `repeats`, and its groups written as `a1,a2|b1;a3|b2,b3;`."""
+        """Per string: its sizes, its id `pairs` with their `repeats`, and its `groups` as `a1,a2|b1;a3|b2,b3;`."""
         a_side, b_side = (
             pc.binary_join(_lists(members.starts, pa.array(ids).cast(pa.string())), ",")
             for members, ids in ((self.a_members, self.a_ids), (self.b_members, self.b_ids))
@@ -253,7 +253,7 @@ def align_tokens(
 
 
 def _summarise_block(tokenizers: _TokenizerPair, doc_ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-    """One row: a block's `documents`, its id `pairs` with their `holders`, and the `matrices` that lead between them."""
+    """One row: a block's `documents`, its id `pairs` with their `holders`, and the `matrices` between them."""
     text_words, word_ids = _tokenize(tokenizers, texts)
     parts = zip(word_ids["a"].chunks, word_ids["b"].chunks)
     words = pa.concat_batches([_Alignment(tokenizers, *sides).summaries() for sides in parts])

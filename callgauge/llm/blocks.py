@@ -10,7 +10,7 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check
 
 
 def store_blocks(blocks: DataFrame) -> DataFrame:
-    """Give each row a number, `block`, and keep the table in the shared folder, from where single columns can be read."""
+    """Give each row a number, `block`, and keep the table in the shared folder, where single columns can be read."""
     spark, numbered = blocks.sparkSession, blocks.withColumn("block", F.monotonically_increasing_id())
     path = scratch_folder(spark)
     numbered.write.options(**_SMALL_ROW_GROUPS).parquet(path)

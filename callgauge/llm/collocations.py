@@ -8,7 +8,8 @@ Phrases are counted by direct addressing, so neither a hash table nor a Spark ro
 3. Word pairs are the cells of a matrix of ranks. Its rows are dealt to tasks in *stripes* that hold equally many
    occurrences, and a task cuts its stripe into square *tiles*. Ranking crowds most occurrences into a few tiles, which
    are counted in dense arrays. The thinly filled ones are sorted as a list of coordinates (COO).
-4. The frequent pairs are ranked in turn and become the rows of the next matrix, whose cells are word triples; and so on.
+4. The frequent pairs are ranked in turn and become the rows of the next matrix, whose cells are word triples; and so
+   on.
 
 A word that alone overfills a stripe is spread over several by the words that follow it, and a block sends equal runs
 of words only once. So a task's load is bounded however common a word or a phrase is.

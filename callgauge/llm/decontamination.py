@@ -178,7 +178,10 @@ def find_contamination(
         .select("document", "window", F.struct(start.alias("start"), (start + length).alias("end")).alias("match"))
         .join(circles.select("window", "circle"), "window")
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"), F.sort_array(F.collect_set("circle")).alias("circles"))
+        .agg(
+            F.sort_array(F.collect_set("match")).alias("matches"),
+            F.sort_array(F.collect_set("circle")).alias("circles"),
+        )
         .checkpoint()
     )
     items_of = (

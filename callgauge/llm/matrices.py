@@ -70,7 +70,7 @@ class Incidence(NamedTuple):
         return Incidence(starts, cells & ((1 << shift) - 1), other.width), values
 
     def add_up(self, weights: np.ndarray, repeats: np.ndarray | int = 1) -> np.ndarray:
-        """The product with a vector of integers: for each row, the sum of its columns' weights, each `repeats` times."""
+        """The product with a vector of integers: per row, the sum of its columns' weights, each `repeats` times."""
         return np.diff(offsets_of(weights[self.columns] * repeats)[self.starts])
 
     def bands(self, entries: int) -> list[Self]:

@@ -169,7 +169,7 @@ def _sweep(tile: pa.Table, two_shards: bool, blocks: int, threshold: float) -> I
 
 
 def _join_nodes(nodes: DataFrame, threshold: float, blocks: int, cell_rows: int) -> DataFrame:
-    """Per tile, each linked `node` with the number of vectors that it is `linked` with there, and a `root` among them."""
+    """Per tile, each `node` that has links, the number of vectors that it is `linked` with, and their `root`."""
     gridded = _with_grids(nodes, cell_rows)
     crowded = (
         _place(gridded, _SPACE, blocks, threshold)

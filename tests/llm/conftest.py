@@ -1,8 +1,10 @@
 """The corpus tables, and the awkward documents that every corpus job must cope with."""
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,6 +20,19 @@ def corpus(corpus_dir) -> list[tuple[int, str | None]]:
     return [(row["doc_id"], row["text"]) for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()]
 
 
+@pytest.fixture(scope="session")
+def stated():
+    """The rows that a job's SQL statement gives on some Arrow tables."""
+
+    def run(job, **tables):
+        with duckdb.connect() as database:
+            for name, table in tables.items():
+                database.register(name, table)
+            return database.sql(files("callgauge.llm").joinpath(f"{job}.sql").read_text()).fetchall()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def odd_docs() -> list[tuple[int | None, str | None]]:
     """Made-up documents: null, blank, very long, repeated, without an id, and with unusual characters."""

@@ -44,9 +44,11 @@ def plain_collocations(docs, max_words=3, min_count=10, top=2000):
     return [(lang, rank, *row[1:]) for lang, own in by_language for rank, row in enumerate(own[:top], 1)]
 
 
-def test_corpus_collocations(spark, corpus_dir):
-    docs = [(row["text"], row["lang"]) for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()]
-    assert_same(top_collocations(spark, corpus_dir), plain_collocations(docs))
+def test_corpus_collocations(spark, corpus_dir, stated):
+    documents = pq.read_table(f"{corpus_dir}/documents.parquet")
+    found = top_collocations(spark, corpus_dir).collect()
+    assert_same(found, plain_collocations([(row["text"], row["lang"]) for row in documents.to_pylist()]))
+    assert_same(found, stated("top_collocations", documents=documents))
 
 
 def test_odd_rows_and_ties_in_small_tasks(spark, odd_docs, corpus, monkeypatch, limit_task_rows):

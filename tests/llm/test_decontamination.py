@@ -65,7 +65,7 @@ def test_a_shared_preamble_does_not_multiply_documents_by_items(spark, monkeypat
     preamble = " ".join(f"shared{number}" for number in range(20))
     texts = [(number, f"{preamble} own{number}") for number in range(size)]
     joined, quoted_items = [], decontamination._quoted_items
-    monkeypatch.setattr(decontamination, "_quoted_items", lambda *given: joined.append(quoted_items(*given)) or joined[0])
+    monkeypatch.setattr(decontamination, "_quoted_items", lambda *both: joined.append(quoted_items(*both)) or joined[0])
     assert overlap(spark, texts, texts) == Counter(plain_overlap(texts, texts))
     assert joined[0].count() == 2 * size
 

@@ -60,6 +60,14 @@ def test_no_link_is_lost_or_doubled_between_blocks_cells_and_shards(spark, dimen
     assert_same(found, plain_classes(rows))
 
 
+def test_the_job_agrees_with_its_statement(spark, tmp_path, stated):
+    vectors = pa.array([*clustered(300, 16, seed=0), None, [0.0] * 16, [math.nan] * 16], pa.list_(pa.float32()))
+    labels = [number % 4 or None for number in range(len(vectors))]
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": vectors, "label": labels})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    assert_same(near_duplicate_embeddings(spark, str(tmp_path)), stated("near_duplicate_embeddings", embeddings=table))
+
+
 def test_odd_rows(spark):
     def turned(angle):
         return [math.cos(angle), math.sin(angle)]
