@@ -15,6 +15,7 @@ from callgauge.functions.json_values import DICT, NUMBER_PATTERN, STRING_PATTERN
 
 # Marks that no text can hold, since they are drawn anew in every process.
 _NUMBER_MARK, _BACKSLASH_MARK = (f"mark{secrets.token_hex(8)}" for _ in range(2))
+_NUMBER_EDGE = f'"{_NUMBER_MARK}|{_NUMBER_MARK}"'
 
 # Each pattern skips from the last match to the next thing to shield, so strings are never entered from the middle.
 _UP_TO_NUMBER = rf'\G((?:{STRING_PATTERN}|[^"\d-]++)*+)(?>({NUMBER_PATTERN}))(?!\s*:)'
@@ -33,7 +34,7 @@ def shield(text: Column) -> Column:
 
 def unshield(text: Column) -> Column:
     """Any whole value of a shielded text, with its numbers and escapes as they were written."""
-    return F.replace(F.regexp_replace(text, f'"{_NUMBER_MARK}|{_NUMBER_MARK}"', ""), F.lit(_BACKSLASH_MARK), F.lit("\\"))
+    return F.replace(F.regexp_replace(text, _NUMBER_EDGE, ""), F.lit(_BACKSLASH_MARK), F.lit("\\"))
 
 
 def python_float(number: Column) -> Column:
@@ -51,7 +52,8 @@ def python_float(number: Column) -> Column:
     def shortest(value: Column) -> Column:
         layouts = F.split(F.lit(" ".join(f"%.{decimals}e" for decimals in range(17))), " ")
         forms = F.transform(layouts, lambda layout: F.printf(layout, value))
-        return F.coalesce(F.get(F.filter(forms, lambda form: form.try_cast("double") == value), 0), value.cast("string"))
+        exact_forms = F.filter(forms, lambda form: form.try_cast("double") == value)
+        return F.coalesce(F.get(exact_forms, 0), value.cast("string"))
 
     return let(let(number, shortest), laid_out)
 
@@ -71,7 +73,7 @@ def _printed(value: Column) -> Column:
         lowered = F.transform(parts, lambda part: F.when(part.startswith("\\u"), F.lower(part)).otherwise(part))
         return F.when(text.contains("\\u"), F.array_join(lowered, "")).otherwise(text)
 
-    pieces = F.split(F.to_json(value), f'"{_NUMBER_MARK}|{_NUMBER_MARK}"')
+    pieces = F.split(F.to_json(value), _NUMBER_EDGE)
     text = F.replace(F.array_join(F.transform(pieces, piece), ""), F.lit(_BACKSLASH_MARK), F.lit("\\"))
     return let(text, with_small_escapes)
 

@@ -15,7 +15,8 @@ from callgauge.functions.json_values import parse_strictly
 _DIGITS = r"[0-9](?:_?[0-9])*+"
 _REAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 _QUOTED = "|".join(
-    rf"{mark * 3}(?:[^{mark}\\]++|\\.|{mark}(?!{mark * 2}))*+{mark * 3}|{mark}(?!{mark * 2})(?:[^{mark}\\\n]++|\\.)*+{mark}"
+    rf"{mark * 3}(?:[^{mark}\\]++|\\.|{mark}(?!{mark * 2}))*+{mark * 3}"
+    rf"|{mark}(?!{mark * 2})(?:[^{mark}\\\n]++|\\.)*+{mark}"
     for mark in "'\""
 )
 _STRING = rf"[rRuU]?(?:{_QUOTED})"

@@ -56,7 +56,8 @@ def python_decoder(read: Callable[[str], Iterable[tuple[str, Any]]]) -> Decoder:
 
     def decode(text_lists: pa.Array) -> pa.Array:
         once_per_text = cache(attempt)
-        return pa.array([list(map(once_per_text, own or ())) for own in text_lists.to_pylist()], pa.list_(pa.list_(call)))
+        found = [list(map(once_per_text, own or ())) for own in text_lists.to_pylist()]
+        return pa.array(found, pa.list_(pa.list_(call)))
 
     return lambda texts: F.arrow_udf(decode, "array<array<struct<name: string, arguments: string>>>")(texts)
 
@@ -75,7 +76,7 @@ def typed_calls(written: Column) -> Column:
         is_readable = F.forall(calls, lambda call: call["name"].isNotNull() & call["read"]["is_json"])
         are_objects = F.forall(calls, lambda call: call["read"]["members"].isNotNull())
         status = F.when(is_readable & are_objects, "ok").when(is_readable, "wrong_format").otherwise("failed")
-        typed = F.transform(calls, lambda call: F.struct(call["name"].alias("name"), call["read"]["members"].alias("args")))
+        typed = F.transform(calls, lambda call: call.withField("args", call["read"]["members"]).dropFields("read"))
         return F.struct(status.alias("status"), F.when(is_readable & are_objects, typed).alias("calls"))
 
     def with_members(call: Column) -> Column:

@@ -1,8 +1,8 @@
 """Join a table of vectors with itself by locality-sensitive hashing (random hyperplanes; Charikar, 2002).
 
 A random hyperplane separates two vectors at an angle a with probability a / pi. The sides of several hyperplanes make a
-*band* of a vector's signature, and only vectors that agree on a whole band, and so share a *bucket*, are compared. Bands
-get longer as a space grows, which keeps chance meetings rare, and there are as many as the wanted recall needs.
+*band* of a vector's signature, and only vectors that agree on a whole band, and so share a *bucket*, are compared.
+Bands get longer as a space grows, which keeps chance meetings rare, and there are as many as the wanted recall needs.
 
 A bucket that holds one vector is dropped before any vector is shuffled to it. A pair counts in the first band that it
 shares, so tasks can return counts and a spanning forest, and no pair is ever listed. A hot bucket is dealt into shards
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from callgauge.functions.geometry import as_matrix, as_vectors
 from callgauge.operators.components import connect, join_roots
 from callgauge.operators.neighbours import Side, search_in_tiles
+from callgauge.operators.ranking import groups_fit_a_task
 from callgauge.sources.folders import ensure_checkpoint_dir
 
 SHARD_ROWS = 1024
@@ -40,7 +41,8 @@ def band_count(bits: int, threshold: float, recall: float) -> int:
 def _with_signatures(vectors: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
     """Add each vector's `signature`: its bucket in every band."""
     bits = F.least(F.ceil(F.log2(F.count("*"))) + _SPARE_BITS, F.lit(_LONGEST_BAND))
-    sized = vectors.join(vectors.groupBy("space").agg(bits.alias("bits")).checkpoint(), "space")
+    lengths = vectors.groupBy("space").agg(bits.alias("bits")).checkpoint()
+    sized = vectors.join(F.broadcast(lengths) if groups_fit_a_task(lengths) else lengths, "space")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +60,7 @@ def _with_signatures(vectors: DataFrame, threshold: float, recall: float, seed:
 
 
 def _link_tile(key: tuple, tile: pa.Table, threshold: float) -> pa.Table:
-    """Each `id` that has links in a tile, with the number of vectors that it is `linked` with and a `root` among them."""
+    """Each `id` that has links in a tile, the number of vectors that it is `linked` with, and their `root`."""
     _, band, _, shard, other_shard = (part.as_py() for part in key)
     points, earlier = as_matrix(tile["vector"]), as_matrix(tile["signature"])[:, :band]
     ids, copies, shards = (tile[name].to_numpy() for name in ("id", "copies", "shard"))
@@ -85,7 +87,9 @@ def near_classes(vectors: DataFrame, threshold: float, recall: float = 0.99, see
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     ensure_checkpoint_dir(vectors.sparkSession)
-    distinct = vectors.groupBy("space", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    distinct = (
+        vectors.groupBy("space", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    )
     signed = _with_signatures(distinct, threshold, recall, seed).checkpoint()
 
     bucket = ["space", "band", "bucket"]

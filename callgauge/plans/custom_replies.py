@@ -43,7 +43,10 @@ def evaluate_custom_replies(
     entries go to the score store in `score_dir` as with `evaluate_results`, so the boards can be published from it.
     Returns the single-turn replies with their `decoder`, `status`, `call_count` and verdict.
     """
-    decoders = {name: pkgutil.resolve_name(own) if isinstance(own, str) else own for name, own in (decoders or {}).items()}
+    decoders = {
+        name: pkgutil.resolve_name(decoder) if isinstance(decoder, str) else decoder
+        for name, decoder in (decoders or {}).items()
+    }
     assigned = {model: name for model, name in (model_decoders or {}).items() if name != BUILT_IN}
     if taken := decoders.keys() & {BUILT_IN, *SYNTAXES}:
         raise ValueError(f"these decoder names are built in: {', '.join(sorted(taken))}")

@@ -316,7 +316,7 @@ def render_call_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     def render(python_texts: pa.Array, written: pa.Array) -> pa.Array:
         def sources(text: str | None, calls: list[dict] | None) -> list[str]:
             try:
-                found = [(call["name"], json.loads(call["arguments"])) for call in calls] if calls else parse_calls(text)
+                found = [(call["name"], json.loads(call["arguments"])) for call in calls or ()] or parse_calls(text)
                 return [_storable(_call_source(*call)) for call in found or ()]
             except (ValueError, RecursionError):
                 return []

@@ -360,6 +360,7 @@ def build_inference_requests(
     if tool_style is not None:
         entries = entries.withColumn("styled", styled_documents(F.col("tools"), F.lit(tool_style)))
         documents, without_dots = F.col("styled"), F.lit(tool_style not in WITH_DOTS)
+    entries = entries.withColumn("tools", F.transform("tools", lambda tool: tool.dropFields("document")))
 
     is_native, turn = F.col("is_fc_model"), F.col("turn")
     memory = F.format_string(MEMORY_PROMPT, F.coalesce("core_memory", F.lit(EMPTY_MEMORY)))

@@ -393,7 +393,7 @@ def rating_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 #     penalty * sum(s^2) / 2 + sum(weight * ln(1 + 10^-m)).
 #
 # All that a fit needs from the outcomes are sums per player. A pool that a task can hold is fitted there by Newton's
-# method, with conjugate gradients for its steps. For larger ones the strengths are a table, and the sums come from joins.
+# method, with conjugate gradients for its steps. For larger ones the strengths are a table, and joins give the sums.
 
 
 def _outcome_sums(outcomes: pa.Table, strengths: np.ndarray, direction: np.ndarray) -> np.ndarray:

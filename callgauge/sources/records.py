@@ -212,7 +212,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, chunk_bytes: int = CHU
         raise ValueError(f"the header of {other.file} does not name the columns {', '.join(names)}")
     # Spark keeps an empty text only if something else stands for null, and then refuses `""` for a missing number.
     typed = F.from_csv("text", schema, {"escape": '"', "mode": "FAILFAST"})
-    as_texts = F.from_csv("text", ", ".join(f"`{name}` string" for name in names), {"escape": '"', "nullValue": _NULL_MARK})
+    all_strings = ", ".join(f"`{name}` string" for name in names)
+    as_texts = F.from_csv("text", all_strings, {"escape": '"', "nullValue": _NULL_MARK})
     sources = ("as_texts" if field.dataType == StringType() else "typed" for field in fields)
     return (
         lines.where((F.col("position") > 0) & (F.col("text") != ""))

@@ -46,7 +46,7 @@ Step = tuple[DataFrame, Callable[[DataFrame, int], None]]
 
 
 def _run(state_dir: str, every: str | None, **steps: Step) -> None:
-    """Run streaming queries, each with its checkpoint under its name: one after another, or with `every` all at once."""
+    """Run streaming queries, each with a checkpoint of its name: one after another, or with `every` all at once."""
     queries = []
     try:
         for name, (rows, apply_batch) in steps.items():

@@ -136,7 +136,8 @@ def store_updates(changes: DataFrame, repairs: DataFrame, reorder_steps: int) ->
         entries, _ = store.after(list(store.recent.values()))
         shown = [dict(zip(("entry", "text", "op_id"), held)) for held in entries.values()]
         ticket = store.ticket if store.is_waiting and store.ticket > asked else None
-        yield pd.DataFrame([(*key, shown, *store.horizon, ticket)], columns=[*STORE, "entries", "time", "op_id", "ticket"])
+        columns = [*STORE, "entries", "time", "op_id", "ticket"]
+        yield pd.DataFrame([(*key, shown, *store.horizon, ticket)], columns=columns)
 
     # A text that is too long for every store is refused whatever follows, so the rest need not be remembered.
     return (

@@ -119,7 +119,8 @@ def xml_calls(text, verbose):
     converters |= dict.fromkeys(["array", "tuple", "object", "dict"], literal)
     for function in ElementTree.fromstring(text).findall("function"):
         path = "params[1]/param" if verbose and function.find("params") is not None else "param"
-        raw = {param: param.get("value", "") if verbose else (param.text or "").strip() for param in function.findall(path)}
+        params = function.findall(path)
+        raw = {param: param.get("value", "") if verbose else (param.text or "").strip() for param in params}
         arguments = {param.attrib["name"]: converters.get(param.get("type"), str)(raw[param]) for param in raw}
         yield function.attrib["name"], arguments
 

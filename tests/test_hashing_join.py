@@ -33,7 +33,8 @@ def made_up_apis(count):
     centres = draw.normal(size=(count // 8, 32))
     vectors = centres[draw.integers(len(centres), size=count) * (np.arange(count) % 3 > 0)]
     vectors = (vectors + 0.33 * draw.normal(size=vectors.shape)).tolist()
-    return [{"api_id": -n, "hub": "made up", "record": "", "embedding": own} for n, own in enumerate(vectors + vectors[:40], 1)]
+    vectors += vectors[:40]
+    return [{"api_id": -n, "hub": "made up", "record": "", "embedding": own} for n, own in enumerate(vectors, 1)]
 
 
 def test_with_enough_bands_all_links_are_found_once_also_in_split_buckets(spark, data, make_data, monkeypatch):
@@ -59,7 +60,8 @@ def test_the_share_of_compared_pairs_falls_as_a_space_grows(spark):
     signed = grouped(records(hashing_join._with_signatures(vectors, 0.9, 0.99, 1)), lambda row: row["space"])
     shares = {}
     for space, own in signed.items():
-        loads = np.concatenate([np.unique_counts(band).counts for band in np.array([row["signature"] for row in own]).T])
+        bands = np.array([row["signature"] for row in own]).T
+        loads = np.concatenate([np.unique(band, return_counts=True)[1] for band in bands])
         shares[space] = (loads * (loads - 1)).sum() / sizes[space] ** 2
     assert shares["small"] < 0.03 and shares["large"] < shares["small"] / 2
 

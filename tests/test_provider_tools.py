@@ -11,6 +11,7 @@ from tests.odd_rows import case, document, model
 from tests.support import assert_same, newest_version, read_jsonl, records
 
 HINTED = "d Note that the provided function is in Python 3 syntax."
+FLOAT = "d This is a float type value."
 
 
 @pytest.fixture
@@ -18,7 +19,7 @@ def toolkit(make_data):
     tool = document(
         "shop.buy",
         size={"enum": ["s", "m"], "format": "code", "type": "string", "default": None},
-        count={"type": "integer", "description": "How many.", "enum": [1, 2], "maximum": 2.0, "optional": True},
+        count={"type": "integer", "description": "Many.", "enum": [1, 2], "maximum": 2.0, "optional": True},
         price={"type": "float", "description": "d", "default": "free"},
         extras={"type": "dict", "additionalProperties": {"type": "x", "a": 1}, "properties": {"k": {"default": 1}}},
     )
@@ -39,15 +40,19 @@ def test_every_style(spark, toolkit, out):
     nested = {"k": {"default": 1, "type": "string"}}
     full = {
         "size": {"enum": ["s", "m"], "format": "code", "type": "string", "default": None},
-        "count": {"type": "integer", "description": "How many.", "enum": [1, 2], "maximum": 2.0, "optional": True},
-        "price": {"type": "number", "description": "d This is a float type value.", "default": "free", "format": "float"},
+        "count": {"type": "integer", "description": "Many.", "enum": [1, 2], "maximum": 2.0, "optional": True},
+        "price": {"type": "number", "description": FLOAT, "default": "free", "format": "float"},
         "extras": {"type": "object", "additionalProperties": {"type": "x", "a": 1}, "properties": nested},
     }
     moved = {
         "size": {"enum": ["s", "m"], "type": "string", "description": " Default is: None. Format: code."},
-        "count": {"type": "integer", "description": "How many. Optional: True. Maximum value: 2.0. Enum values: [1, 2]."},
-        "price": {"type": "number", "description": "d This is a float type value. Default is: free.", "format": "float"},
-        "extras": {"type": "object", "description": " Additional properties: {'type': 'x', 'a': 1}.", "properties": nested},
+        "count": {"type": "integer", "description": "Many. Optional: True. Maximum value: 2.0. Enum values: [1, 2]."},
+        "price": {"type": "number", "description": f"{FLOAT} Default is: free.", "format": "float"},
+        "extras": {
+            "type": "object",
+            "description": " Additional properties: {'type': 'x', 'a': 1}.",
+            "properties": nested,
+        },
     }
     schema = {"type": "object", "properties": full, "required": [], "optional": ["count"]}
     whole = {"name": "shop_buy", "description": HINTED, "parameters": schema, "response": {"z": "é", "a": 1}}
@@ -76,7 +81,8 @@ def test_the_flat_style_holds_the_compiled_documents(spark, data):
         schema = json.dumps(parameters, sort_keys=True) if isinstance(parameters, dict) else None
         return row["case_id"], row["category"], row["func_no"], row["held_until"], description, schema
 
-    exported = [(row, json.loads(row["tool"])) for row in records(export_provider_tools(spark, data.path, None, ["flat"]))]
+    flat = export_provider_tools(spark, data.path, styles=["flat"])
+    exported = [(row, json.loads(row["tool"])) for row in records(flat)]
     compiled = records(compile_tools(spark, data.path).where("underscore_to_dot"))
     assert_same(
         [outline(row, tool["description"], tool.get("parameters")) for row, tool in exported],
@@ -88,7 +94,8 @@ def test_requests_carry_the_chosen_style(spark, toolkit, out):
     outlines = build_inference_requests(spark, toolkit.path, out, tool_style="reduced_wrapped")
     assert_same(outlines.select("model", "offered"), [("native", ["shop.buy"]), ("prompted", ["shop.buy"])])
     native, prompted = read_jsonl(newest_version(out) / "requests.jsonl")
-    assert [json.loads(tool)["function"]["name"] for tool in native["tools"]] == ["shop.buy"] and "tools" not in prompted
+    assert [json.loads(tool)["function"]["name"] for tool in native["tools"]] == ["shop.buy"]
+    assert "tools" not in prompted
 
 
 def test_unknown_styles_are_refused(spark):

@@ -24,7 +24,9 @@ def awkward_texts(count):
 
 
 @pytest.mark.parametrize(("split_bytes", "chunk_bytes", "task_rows"), [(1 << 27, 1 << 20, 10**5), (4001, 23, 500)])
-def test_json_items_keep_their_positions(spark, tmp_path, split_at, limit_task_rows, split_bytes, chunk_bytes, task_rows):
+def test_json_items_keep_their_positions(
+    spark, tmp_path, split_at, limit_task_rows, split_bytes, chunk_bytes, task_rows
+):
     texts = awkward_texts(60)
     items = [{"n": n, "text": text, text: [{"deep": [n, {}]}, text]} for n, text in enumerate(texts)]
     items += [1, None, texts[0], [], [1, [2, 3]], {}]
@@ -79,8 +81,8 @@ def test_a_file_that_is_no_array_is_reported(spark, tmp_path, content, message):
 @pytest.mark.parametrize(("split_bytes", "chunk_bytes"), [(1 << 27, 1 << 20), (1500, 17)])
 def test_csv_rows_keep_their_positions(spark, tmp_path, split_at, split_bytes, chunk_bytes):
     rows = [(n, text, None if n % 5 else "plain") for n, text in enumerate([*awkward_texts(50), "one\r\ntwo", " x "])]
-    for name, ending in (("unix", "\n"), ("windows", "\r\n")):
-        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8-sig" if name == "windows" else "utf-8") as file:
+    for name, ending, encoding in (("unix", "\n", "utf-8"), ("windows", "\r\n", "utf-8-sig")):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding=encoding) as file:
             csv.writer(file, lineterminator=ending).writerows([("n", "text", "note"), *rows])
     split_at(split_bytes)
     found = read_csv(spark, str(tmp_path), "n int, text string, note string", chunk_bytes).orderBy("file", "position")
@@ -89,7 +91,8 @@ def test_csv_rows_keep_their_positions(spark, tmp_path, split_at, split_bytes, c
 
 def test_csv_tells_empty_texts_from_missing_values(spark, tmp_path):
     (tmp_path / "gaps.csv").write_text('"n","text"\n"",""\n\n1,')
-    assert sorted(read_csv(spark, str(tmp_path), "n int, text string").drop("file").collect()) == [(0, None, ""), (2, 1, None)]
+    found = read_csv(spark, str(tmp_path), "n int, text string").drop("file")
+    assert sorted(found.collect()) == [(0, None, ""), (2, 1, None)]
 
 
 def test_csv_must_fit_its_schema(spark, tmp_path):

@@ -25,23 +25,28 @@ ARGUMENTS = [
 ]
 
 LITERALS = [
-    *("[1, 2,]", "(1)", "(1,)", "()", "((1), (2, (3)))", "1, 2", "[]", "{}", "{1: 2, None: 0, 2.5: (), 'k': True}", "-5"),
+    *("[1, 2,]", "(1)", "(1,)", "()", "((1), (2, (3)))", "1, 2", "[]", "{}", "-5"),
+    "{1: 2, None: 0, 2.5: (), 'k': True}",
     *("[- 1, +2.5, 1_000, .5, 5., 1e3, 1E-2, 00, 0x1F, -0b11, 0o17, 0xe]", "['a' 'b', u'c' \"d\"]  # note", "'x'"),
     *(r"['\x41\101\u00e9\U0001F600\n\t\\\'\q\0', r'\n\'']", "['''a'b''', \"\"\"\"c\"\"\", '', '#', '(', ',]']"),
-    *("", "[", "(1]", "[1)", "(1,]", "[,]", "[1,,]", "[1 2]", "[01]", "[--1]", "[true]", "{1, 2}", "{(1, 2): 3}", "[b'x']"),
-    *("['a]", "[''']", r"['\x4']", "1), 'b': (2", "[1j]", "[x]", "[1+2]", "{'a' 1}", "[f'a']", "[-'a']", "[-True]", "..."),
+    *("", "[", "(1]", "[1)", "(1,]", "[,]", "[1,,]", "[1 2]", "[01]", "[--1]", "[true]", "{1, 2}", "{(1, 2): 3}"),
+    *("['a]", "[''']", r"['\x4']", "1), 'b': (2", "[1j]", "[x]", "[1+2]", "{'a' 1}", "[-'a']", "[-True]", "..."),
+    *("[b'x']", "[f'a']"),
 ]
 
 XML_BODIES = [
-    *("", "text", "<other/>", "<function/>", '<function name=""/>', '<function name=" f "></function><function name="g"/>'),
-    '<other><function name="hidden"/></other><function name="f">words<params/><param name="a" value="1">2</param></function>',
+    *("", "text", "<other/>", "<function/>", '<function name=""/>'),
+    '<function name=" f "></function><function name="g"/>',
+    '<other><function name="hidden"/></other>',
+    '<function name="f">words<params/><param name="a" value="1">2</param></function>',
     '<function name="f"><params><param name="a" value=" x "/></params><params><param name="b"/></params></function>',
-    '<function name="f"><param name="b" value="1">1</param><param name="a"/><param name="b" value="2">2</param></function>',
+    '<function name="f"><param name="b">1</param><param name="a"/><param name="b" value="2">2</param></function>',
     '<function name="f"><param name="a" value="&#233;&lt;&quot;">x<![CDATA[<&>]]> &amp; &#x1F600;</param></function>',
     '<function name="f"><param name="a" value="null">null<b>inner</b>tail</param><param name="c">  </param></function>',
-    '<!-- note --><function name="f" other="1">\n <params>\n  <param name="a" value="l1\nl2"/>\n </params>\n</function>',
-    *('<function name="f"><param/></function>', '<function name="f"><param>1</param></function>', '<function name="f">'),
-    *('<function name="f"/></other>', "<function name=f/>", '<function name="f" name="g"/>', "&nbsp;", "a & b", "a < b"),
+    '<!-- note --><function name="f" other="1">\n <params>\n  <param name="a" value="1\n2"/>\n </params>\n</function>',
+    *('<function name="f"><param/></function>', '<function name="f"><param>1</param></function>'),
+    *('<function name="f">', '<function name="f"/></other>', "<function name=f/>", '<function name="f" name="g"/>'),
+    *("&nbsp;", "a & b", "a < b"),
     *('<function name="f"/>\x01', '<function name="f"/><', '<function name="f"/><!-- open', '<function name="&x;"/>'),
     '<function name="f"><param name="a">&bad;</param></function>',
     '<!DOCTYPE x [<!ENTITY e SYSTEM "file:///made/up">]><function name="&e;"/>',
@@ -72,7 +77,8 @@ def random_value(draw, depth=3):
     def text():
         return "".join(draw.choices("ab1 .-e\"'\\/\n\t\x02é漢😀{}[](),:#&<u", k=draw.randrange(6)))
 
-    kinds = [text, lambda: draw.randint(-(10**20), 10**20) // 10 ** draw.randrange(21), lambda: draw.choice([True, None])]
+    kinds = [text, lambda: draw.randint(-(10**20), 10**20) // 10 ** draw.randrange(21)]
+    kinds.append(lambda: draw.choice([True, None]))
     kinds.append(lambda: round(draw.uniform(-9, 9), draw.randrange(18)) * 10.0 ** draw.randint(-8, 18))
     if depth:
         kinds.append(lambda: [random_value(draw, depth - 1) for _ in range(draw.randrange(4))])
@@ -109,8 +115,10 @@ def test_native_replies(compare, arguments):
 
 
 def test_json_replies(compare, arguments):
-    replies = [f'[{{"parameters": {text}, "function": "f"}}, null, {{"function": "é", "parameters": {{}}}}]' for text in arguments]
-    replies += ['["{\\"function\\": \\"f\\", \\"parameters\\": {}}"]', '[{"function": "f", "parameters": 1, "parameters": {}}]']
+    others = 'null, {"function": "é", "parameters": {}}'
+    replies = [f'[{{"parameters": {text}, "function": "f"}}, {others}]' for text in arguments]
+    replies.append(json.dumps(['{"function": "f", "parameters": {}}']))
+    replies.append('[{"function": "f", "parameters": 1, "parameters": {}}]')
     replies += ['[{"function": "f"}]', '[{"function": null, "parameters": {}}]']
     assert compare(replies, "json") == {"ok", "wrong_format", "failed"}
 
@@ -122,7 +130,8 @@ def test_xml_replies(compare, syntax):
     numbers = ["1", " -007 ", "+1_0", "-0", "1.5", "1e3", "1.", ".5", "-inf", "1d", "0x1", "1__0", "", "9" * 40, "True"]
     values += [(declared, text) for declared in ("integer", "float", "boolean", "string") for text in numbers]
     bodies = [
-        f'<function name="f"><param name="a" type="{declared}" value={quoteattr(text)}>{escape(text)}</param></function>'
+        f'<function name="f"><param name="a" type="{declared}" value={quoteattr(text)}>{escape(text)}</param>'
+        "</function>"
         for declared, text in values
     ]
     replies = [f"<functions>{body}</functions>" for body in XML_BODIES + bodies + with_slips(bodies[:150], draw)]
@@ -143,10 +152,12 @@ def test_deep_nesting_gives_a_status(spark):
 
 def test_tagged_and_joined_replies(compare, arguments):
     calls = [f'{{"name":"f","arguments":{text}}}' for text in arguments[:200]]
-    calls += ['{"name":"f"}', '{"name":1,"arguments":{}}', '{"name":"f","arguments":{"a":"x;y"}}', "5", "null", "[]", ""]
+    calls += ['{"name":"f"}', '{"name":1,"arguments":{}}', '{"name":"f","arguments":{"a":"x;y"}}']
+    calls += ["5", "null", "[]", ""]
     groups = [[], *([call] for call in calls), *([calls[0], call] for call in calls)]
     blocks = ["\n".join(f"<tool_call>\n{call}\n</tool_call>" for call in group) for group in groups]
-    assert compare([*blocks, f"Sure <tool_call> {blocks[1]}<tool_call>\n", None], "tagged", tagged=TAGGED) == {"ok", "failed"}
+    blocks += [f"Sure <tool_call> {blocks[1]}<tool_call>\n", None]
+    assert compare(blocks, "tagged", tagged=TAGGED) == {"ok", "failed"}
     texts = [text for group in groups for text in (";".join(group), f"[{','.join(group)}]")]
     assert compare([*texts, None], "joined", joined=JOINED) == {"ok", "wrong_format", "failed"}
 
@@ -158,7 +169,8 @@ def test_a_python_decoder_sees_only_its_own_replies_and_may_raise(spark):
         return [(name if name != "nameless" else None, {"a": 1 / float(number)} if name != "listed" else [])]
 
     replies = ["f 4", "f 0", "f", "nameless 1", "listed 1", None]
-    rows = [("parallel", json.dumps(reply), "own", False) for reply in replies] + [("parallel", '"f(a=1)"', "python", False)]
+    rows = [("parallel", json.dumps(reply), "own", False) for reply in replies]
+    rows.append(("parallel", '"f(a=1)"', "python", False))
     matched = small_table(spark, rows, "category string, result string, syntax string, tagged boolean")
     found = decode_replies(matched, ["python"], {"own": python_decoder(read)}).select("status", "calls").collect()
     assert [row.status for row in found] == ["ok", "failed", "failed", "failed", "wrong_format", "failed", "ok"]

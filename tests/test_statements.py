@@ -6,8 +6,16 @@ from callgauge.cli import jobs
 from tests.support import STATEMENTS, assert_same
 
 
+@pytest.fixture
+def generated_code(spark):
+    """Whole-stage code generation, which is Spark's default but is off for the other tests."""
+    spark.conf.set("spark.sql.codegen.wholeStage", True)
+    yield
+    spark.conf.set("spark.sql.codegen.wholeStage", False)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_statement(spark, data, name):
+def test_job_agrees_with_its_statement(spark, data, generated_code, name):
     result, expected = jobs()[name](spark, data.path), data.stated(name)
     assert result.columns == list(expected[0])
     assert_same(result, expected)

@@ -79,7 +79,7 @@ def test_the_state_of_a_hot_store_stays_bounded(spark, make_data, out, limit_tas
     limit_task_rows(150)
     draw = random.Random(3)
     ops = [
-        operation(draw.choice(["add", "replace", "remove"]), minutes=minute, mem_key=f"k_{minute % 9}", text=str(minute))
+        operation(draw.choice(["add", "replace", "remove"]), minutes=minute, mem_key=f"k_{minute % 9}", text="kept")
         for minute in draw.sample(range(250), 250)
     ]
     data = make_data(memory_ops=ops)

@@ -25,7 +25,7 @@ def test_all_boards_come_from_the_files_alone(spark, tmp_path, out):
     def side(name):
         return name and {"Agent name": name, "Category": ["Search", *["Code"] * (name != "d")], "Models": None}
 
-    on_agents = [{"Agent_A": side(a), "Agent_B": side(b), "Rating": rating, "Prompt": '"}, {'} for a, b, rating in votes]
+    on_agents = [{"Agent_A": side(a), "Agent_B": side(b), "Rating": said, "Prompt": '"}, {'} for a, b, said in votes]
     on_tools = [{"leftSubcomponent": a, "rightSubcomponent": b, "rating": rating} for a, b, rating in votes]
     (tmp_path / "agents.json").write_text(json.dumps(on_agents, indent=1))
     (tmp_path / "tools.json").write_text(json.dumps(on_tools))
