@@ -199,7 +199,8 @@ def _weigh_nodes(outlines: DataFrame) -> DataFrame:
             F.sum(F.col("unlinked") * F.log(uses)).alias("spread"),
         )
     )
-    spread = F.when(F.col("count") > 1, F.try_divide("spread", "unlinked") / full_entropy).otherwise(0)
+    # Repeats within a page cannot spread a text further than over all pages.
+    spread = F.least(F.try_divide("spread", "unlinked"), F.log("count")) / full_entropy
     return (
         pages.join(styles, "node")
         .join(texts, "node", "left")

@@ -140,6 +140,12 @@ def test_without_any_telling_markup_the_entropies_decide(spark, monkeypatch):
     assert not set(extract(spark, pages)) & set(stories)
 
 
+def test_a_refrain_does_not_make_an_article_template(spark):
+    songs = [[f"Song {number}", *[f"Refrain of song {number}."] * 40] for number in range(2)]
+    pages = [("http://songs.example/", f"<h1>{title}</h1><p>{'<p>'.join(lines)}") for title, *lines in songs]
+    assert extract(spark, pages) == list(map("\n".join, songs))
+
+
 def test_a_site_of_copies_keeps_its_article(spark):
     pages = [page for name in ("tags", "classes") for page in make_site(name, 1)] * 20
     assert extract(spark, pages) == [text for _, _, text in pages]
