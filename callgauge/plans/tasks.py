@@ -313,8 +313,13 @@ def tool_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Tasks from raw test cases
 
 
-def _tokens(text: Column | str) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0), lambda token: F.lower(token))
+def _tokens(text: Column | str, pattern: str = "[A-Za-z0-9]+") -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda token: F.lower(token))
+
+
+def _words(text: Column | str) -> Column:
+    """The tokens by which keywords are found. Unlike those of the structural features, they may be in any script."""
+    return _tokens(text, r"[\p{L}\p{N}]+")
 
 
 def _strings_at(values: str, path: str) -> Column:
@@ -344,7 +349,8 @@ def _take_apart(cases: DataFrame) -> DataFrame:
             {
                 "query_tokens": _tokens("query"),
                 "tool_tokens": _tokens("tool_names"),
-                "name_words": _tokens(F.regexp_replace("tool_names", "(?<=[a-z])(?=[A-Z])", " ")),
+                "query_words": _words("query"),
+                "name_words": _words(F.regexp_replace("tool_names", r"(\p{Ll})(?=\p{Lu})", "$1 ")),
                 "tags": _strings_at("params", "$.type"),
                 "described": _strings_at("params", "$.description"),
             }
@@ -382,7 +388,8 @@ def _with_keywords(parts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(parts.sparkSession)
     parts = parts.checkpoint()
-    entries = lexicon.select("kind", "aspect", _tokens("word").alias("words")).distinct()
+    aspect = F.when(F.col("kind") == "aspect", F.col("aspect")).alias("aspect")
+    entries = lexicon.select("kind", aspect, _words("word").alias("words")).distinct()
 
     def occurrences(tokens: str) -> Column:
         def entries_at(_: Column, position: Column) -> Column:
@@ -397,14 +404,14 @@ def _with_keywords(parts: DataFrame, lexicon: DataFrame) -> DataFrame:
         return F.sort_array(F.array_distinct(F.array_compact(F.col(found)["aspect"])))
 
     candidates = (
-        parts.select("case_id", F.explode(F.array_union("query_tokens", "name_words")).alias("token"))
+        parts.select("case_id", F.explode(F.array_union("query_words", "name_words")).alias("token"))
         .join(entries.withColumn("token", F.get("words", 0)), "token")
         .groupBy("case_id")
         .agg(F.collect_list(F.struct("kind", "aspect", "words")).alias("candidates"))
     )
     return (
         parts.join(candidates, "case_id", "left")
-        .withColumns({"in_query": occurrences("query_tokens"), "in_names": occurrences("name_words")})
+        .withColumns({"in_query": occurrences("query_words"), "in_names": occurrences("name_words")})
         .withColumns({"asked": topics("in_query"), "offered": topics("in_names")})
     )
 
@@ -459,7 +466,8 @@ def task_lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = spark.read.schema(EVAL_CASES).parquet(f"{data_dir}/eval_cases.parquet")
     lexicon = spark.read.schema(TASK_LEXICON).parquet(f"{data_dir}/task_lexicon.parquet")
     features = _lexicon_features()
-    return _with_keywords(_take_apart(cases), lexicon).withColumns(features).select("case_id", *features)
+    described = _with_keywords(_take_apart(cases), lexicon).withColumns(features)
+    return described.select("case_id", *features).drop("task_complexity", "task_domain")
 
 
 def task_table_from_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
