@@ -66,7 +66,7 @@ def _ranked_sets(docs: DataFrame, width: int, threshold: Fraction, pack_bytes: i
             # Short keys and counts only blur the order. It is still the same for all texts, and no shared
             # shingle can pass for a unique one.
             counts = np.minimum(counts, 127).astype(np.int8)
-            yield to_buckets(pack["pack"].as_py(), buckets, hashes, hashes.astype(np.uint32), counts)
+            yield to_buckets(pack["pack"].as_py(), buckets, hashes, counts)
 
     def frequency_level(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.ceil(3 * np.log2(np.bincount(keys, counts)))[keys]

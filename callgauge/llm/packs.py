@@ -4,11 +4,11 @@ A corpus has as many windows as words, and a Spark row for each would be many ti
 are dealt into *packs* of a few megabytes, and the range of hashes is cut into as many *buckets*.
 
 1. A pack sorts its distinct hashes and sends each bucket its stretch of them, as one message.
-2. A bucket sees all senders of each of its hashes, and replies with one byte per hash.
+2. A bucket sees all senders of each of its hashes, and replies with one number per hash.
 3. The pack puts the replies in bucket order, which lines them up with its sorted hashes again.
 
-No text id or position travels, and a window that fills a third of the corpus is sent once per pack. A pack's
-content depends on its rows alone, so a task that is run again after a failure sends the same messages.
+A window that fills a third of the corpus is sent once per pack. A pack's content depends on its rows alone, so a task
+that is run again after a failure sends the same messages.
 """
 
 import math
@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +38,13 @@ def pack_texts(rows: DataFrame, pack_bytes: int) -> tuple[DataFrame, int]:
     return rows.groupBy(pack.alias("pack")).agg(F.collect_set(F.struct(*rows.columns)).alias("rows")), count
 
 
-def to_buckets(pack: int, buckets: int, hashes: np.ndarray, keys: np.ndarray, facts: np.ndarray) -> pa.RecordBatch:
-    """The messages of a pack. `hashes` are sorted and choose the bucket, `keys` tell them apart within it.
+def to_buckets(pack: int, buckets: int, hashes: np.ndarray, facts: np.ndarray) -> pa.RecordBatch:
+    """The messages of a pack: its sorted `hashes`, with the `facts` that it knows about each.
 
-    `facts` are signed integers that say what the pack knows about each hash.
+    The upper half of a hash chooses the bucket, and only the lower half travels as its key. So a bucket now and then
+    takes two hashes for one, which the caller must be able to bear.
     """
+    keys = hashes.astype(np.uint32)
     used, entries = np.unique((hashes >> 32) * np.uint64(buckets) >> 32, return_counts=True)
     stretches = [slice(end - count, end) for end, count in zip(np.cumsum(entries), entries)]
     return pa.record_batch(
@@ -55,17 +58,23 @@ def to_buckets(pack: int, buckets: int, hashes: np.ndarray, keys: np.ndarray, fa
     )
 
 
-def reply_to_packs(messages: DataFrame, answer: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
+def reply_to_packs(
+    messages: DataFrame,
+    answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    name: str,
+    fact_type: DTypeLike = np.int8,
+    reply_type: DTypeLike = np.uint8,
+) -> DataFrame:
     """Answer all messages bucket by bucket. Returns `pack` and, as column `name`, its replies in bucket order.
 
-    `answer` gets, for every entry of a bucket, the number of its key (from 0) and its fact, and returns a byte.
+    `answer` gets, for every entry of a bucket, the number of its key (from 0) and its fact, and returns its reply.
     """
 
     def reply(bucket: pa.Table) -> pa.Table:
         ends = np.cumsum(bucket["entries"].to_numpy())
-        joined = (b"".join(bucket[column].to_pylist()) for column in ("keys", "facts"))
-        keys, facts = (np.frombuffer(data, f"<i{len(data) // ends[-1]}") for data in joined)
-        answers = answer(np.unique(keys, return_inverse=True)[1], facts).astype(np.uint8)
+        keys = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint32)
+        facts = np.frombuffer(b"".join(bucket["facts"].to_pylist()), fact_type)
+        answers = answer(np.unique(keys, return_inverse=True)[1], facts).astype(reply_type)
         replies = pa.array([part.tobytes() for part in np.split(answers, ends[:-1])], pa.binary())
         return bucket.select(["pack", "bucket"]).append_column("reply", replies)
 

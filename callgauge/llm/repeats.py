@@ -3,77 +3,82 @@
 The search uses fixed-block anchors. Every text is cut into non-overlapping blocks of half the shortest repeat, so
 the first occurrence of any repeat holds a whole block.
 
-1. **Probe.** The blocks are indexed, and every rolling window of a block's length probes that index.
-2. **Extend.** Each hit, on the side of the block and of the probe, is extended to the left and right in all the
-   ways that reach the shortest repeat's length. Equal extensions meet by their hash, and all but the earliest are
-   repeats. So a passage in a million documents costs a million entries, not a pair for every two of them.
-3. **Cut.** Repeated extensions that overlap or touch are chained into maximal repeats and removed.
-
-The texts are shuffled once, into the packs that all three steps read (see `packs`). Extensions count as equal if
-they fall into the same bucket by one hash and agree in all 64 bits of another.
+1. **Probe.** The blocks are indexed, and every rolling window of a block's length probes that index. Only the
+   *passages* around the hits go on, which is a small part of most corpora.
+2. **Choose references.** A block may occur a million times, so a hit cannot be extended against each occurrence. Equal
+   *contexts*, the runs of the shortest repeat's length around a hit, are merged by their hash, and the earliest is the
+   reference of the others. Hits whose references line up on one diagonal form one *alignment*.
+3. **Extend.** Each distinct alignment travels to its reference, where the words are compared along the diagonal. That
+   gives the maximal exact repeats. A context that only shared its reference's hash is matched again by its words.
+4. **Cut.** The repeats are removed from the texts.
+
+Hashes thus only say where to look. The texts are shuffled once, into the packs that all steps use (see `packs`).
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from callgauge.llm.packs import MESSAGES, PACK_BYTES, pack_texts, reply_to_packs, to_buckets
-from callgauge.llm.words import WHITE_SPACE, Words
+from callgauge.llm.packs import MESSAGES, pack_texts, reply_to_packs, to_buckets
+from callgauge.llm.words import WHITE_SPACE, Words, ranges
 
 _LAST_ID = np.iinfo(np.int64).max
 
 # What a pack knows about a run of words: it is one of the pack's blocks; it occurs there more than once.
 _IS_BLOCK, _RECURS = 1, 2
 
+# A word's *place* is its pack's number, followed by so many bits that count the pack's words. The count skips one
+# after each text, so that no diagonal leads from one text into the next.
+_PLACE_BITS = 32
+_OCCURRENCE = np.dtype([("doc_id", np.int64), ("place", np.int64)])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _ends_of_runs(count: int, is_apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of `count` items open a run and which close one, given where an item is apart from the next."""
+    breaks = np.ones(count + 1, bool)
+    breaks[1:-1] = is_apart
+    return breaks[:-1], breaks[1:]
+
 
 class _Pack:
-    """The documents of one pack in order of their ids, with their rolling windows of a block's length."""
+    """The documents of one pack in order of their ids. Text t begins at the place `places[t]`."""
 
     def __init__(self, pack: pa.StructScalar, min_words: int):
         self.number, self.min_words, self.block_words = pack["pack"].as_py(), min_words, (min_words + 1) // 2
-        rows = pack["rows"].values.sort(by="doc_id")
+        rows = pack["rows"].values.sort()
         self.doc_ids = rows.field("doc_id")
         self.order = self.doc_ids.fill_null(_LAST_ID).to_numpy()
         self.texts = rows.field("text").cast(pa.binary()).to_pylist()
         self.words = Words(self.texts, WHITE_SPACE)
-        self.probe_texts, self.probes = self.words.windows(self.block_words)
-        self.probe_hashes = self.words.hash_windows(self.probes, self.block_words)
-
-    def extensions(self, hits: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The runs of `min_words` words around the hits, sorted by hash and then by place.
-
-        Returns their hashes, their texts, their first words, and whether each is the first with its hash.
-        """
-        is_hit = np.frombuffer(b"".join(hits.as_py() or []), bool)
-        hits_before = np.zeros(len(self.words.hashes) + 1, np.int32)
-        hits_before[self.probes + 1] = is_hit[np.unique(self.probe_hashes, return_inverse=True)[1]]
-        np.cumsum(hits_before, out=hits_before)
-        # The first whole block of a run begins within its first `block_words` words.
-        texts, firsts = self.words.windows(self.min_words)
-        anchored = hits_before[firsts + self.block_words] > hits_before[firsts]
-        texts, firsts = texts[anchored], firsts[anchored]
-
-        hashes = self.words.hash_windows(firsts, self.min_words)
-        by_hash = np.argsort(hashes, kind="stable")
-        hashes = hashes[by_hash]
-        leads = np.ones(len(hashes), bool)
-        leads[1:] = hashes[1:] != hashes[:-1]
-        return hashes, texts[by_hash], firsts[by_hash], leads
+        self.places = (self.number << _PLACE_BITS) + self.words.firsts + np.arange(len(rows))
+
+    def probes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word and the hash of every rolling window of a block's length, and whether it is a block."""
+        texts, firsts = self.words.windows(self.block_words)
+        is_block = (firsts - self.words.firsts[texts]) % self.block_words == 0
+        return firsts, self.words.hash_windows(firsts, self.block_words), is_block
+
+    def stretches(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, start and end of each stretch that the runs of `min_words` from the given, sorted words cover."""
+        texts = np.searchsorted(self.words.firsts, firsts, side="right") - 1
+        opens, closes = _ends_of_runs(len(firsts), (np.diff(firsts) > self.min_words) | (np.diff(texts) > 0))
+        return texts[opens], firsts[opens], firsts[closes] + self.min_words
 
     def without(self, firsts: np.ndarray) -> pa.RecordBatch:
         """The documents without the runs of `min_words` words that begin at the given, sorted words."""
         words = self.words
-        texts = np.searchsorted(words.firsts, firsts, side="right") - 1
-        breaks = np.ones(len(firsts) + 1, bool)
-        breaks[1:-1] = (np.diff(firsts) > self.min_words) | (np.diff(texts) > 0)
-        opens, closes = breaks[:-1], breaks[1:]
-
         repeats, kept = [[] for _ in self.texts], [[] for _ in self.texts]
         resume_at = [0] * len(self.texts)
-        for text, start, end in zip(texts[opens], firsts[opens], firsts[closes] + self.min_words):
+        for text, start, end in zip(*self.stretches(firsts)):
             first, offset = words.firsts[text], words.offsets[text]
             repeats[text].append((start - first, end - first))
             kept[text].append(self.texts[text][resume_at[text] : words.starts[start] - offset])
@@ -90,7 +95,176 @@ class _Pack:
         )
 
 
-def cut_repeats(docs: DataFrame, min_words: int = 20, pack_bytes: int = PACK_BYTES) -> DataFrame:
+class _Passages:
+    """The passages of one pack in order of their places, with their words separated by single spaces."""
+
+    def __init__(self, pack: pa.StructScalar):
+        self.doc_ids, self.places = (pack[name].values.to_numpy() for name in ("doc_ids", "places"))
+        self.words = Words(pack["passages"].as_py(), b" ")
+
+    def contexts(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The passage, the place and the hash of every run of `min_words` words."""
+        passages, firsts = self.words.windows(min_words)
+        places = firsts + (self.places - self.words.firsts)[passages]
+        return passages, places, self.words.hash_windows(firsts, min_words)
+
+    def read(self, place: int, count: int) -> bytes:
+        """So many words from a place on."""
+        passage = np.searchsorted(self.places, place, side="right") - 1
+        first = self.words.firsts[passage] + place - self.places[passage]
+        return self.words.between(first, first + count)
+
+
+def _probe(packs: DataFrame, buckets: int, min_words: int) -> DataFrame:
+    """Per `pack` that has hits, the `passages` around them, with their `doc_ids` and `places`."""
+
+    def send_blocks_and_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            _, probes, is_block = _Pack(row, min_words).probes()
+            hashes, counts = np.unique(probes, return_counts=True)
+            facts = np.where(counts > 1, _RECURS, 0).astype(np.int8)
+            facts[np.searchsorted(hashes, np.sort(probes[is_block]))] |= _IS_BLOCK
+            yield to_buckets(row["pack"].as_py(), buckets, hashes, facts)
+
+    def is_hit(keys: np.ndarray, facts: np.ndarray) -> np.ndarray:
+        indexed = np.zeros(len(keys), bool)
+        indexed[keys[facts & _IS_BLOCK > 0]] = True
+        return indexed[keys] & ((np.bincount(keys)[keys] > 1) | (facts & _RECURS > 0))
+
+    def around_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            pack = _Pack(row, min_words)
+            words, (probed, probes, _) = pack.words, pack.probes()
+            replies = np.frombuffer(b"".join(row["hits"].as_py() or []), bool)
+            hits_before = np.zeros(len(words.starts) + 1, np.int32)
+            hits_before[probed + 1] = replies[np.unique(probes, return_inverse=True)[1]]
+            np.cumsum(hits_before, out=hits_before)
+            # The first whole block of a repeat begins within its first `block_words` words.
+            _, firsts = words.windows(min_words)
+            texts, starts, ends = pack.stretches(firsts[hits_before[firsts + pack.block_words] > hits_before[firsts]])
+            if len(texts):
+                yield pa.record_batch(
+                    {
+                        "pack": pa.array([pack.number], pa.int32()),
+                        "doc_ids": [pack.order[texts]],
+                        "places": [starts + (pack.places - words.firsts)[texts]],
+                        "passages": [[b" ".join(words.between(*span).split()) for span in zip(starts, ends)]],
+                    }
+                )
+
+    hits = reply_to_packs(packs.mapInArrow(send_blocks_and_probes, MESSAGES), is_hit, "hits")
+    schema = "pack int, doc_ids array<long>, places array<long>, passages array<binary>"
+    return packs.join(hits.hint("merge"), "pack", "left").mapInArrow(around_hits, schema)
+
+
+def _align(passages: DataFrame, buckets: int, min_words: int) -> DataFrame:
+    """The alignments: `words` at a `place` of document `doc_id`, whose contexts hash like those from `reference` on."""
+
+    def send_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            own = _Passages(row)
+            owners, places, hashes = own.contexts(min_words)
+            hashes, earliest = np.unique(hashes, return_index=True)
+            facts = np.empty(len(hashes), _OCCURRENCE)
+            facts["doc_id"], facts["place"] = own.doc_ids[owners[earliest]], places[earliest]
+            yield to_buckets(row["pack"].as_py(), buckets, hashes, facts)
+
+    def way_to_earliest(keys: np.ndarray, facts: np.ndarray) -> np.ndarray:
+        in_order = np.lexsort((facts["place"], facts["doc_id"]))
+        earliest = in_order[np.unique(keys[in_order], return_index=True)[1]]
+        return facts["place"][earliest[keys]] - facts["place"]
+
+    def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            own = _Passages(row)
+            owners, places, hashes = own.contexts(min_words)
+            _, sent, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+            references = (places[sent] + np.frombuffer(b"".join(row["ways"].as_py()), np.int64))[numbers]
+            owners, places, references = (column[references != places] for column in (owners, places, references))
+            opens, closes = _ends_of_runs(len(places), (np.diff(places) != 1) | (np.diff(references) != 1))
+            words = map(own.read, places[opens], places[closes] - places[opens] + min_words)
+            columns = [own.doc_ids[owners[opens]], places[opens], references[opens], pa.array(words, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "place", "reference", "words"])
+
+    ways = reply_to_packs(passages.mapInArrow(send_contexts, MESSAGES), way_to_earliest, "ways", _OCCURRENCE, np.int64)
+    schema = "doc_id long, place long, reference long, words binary"
+    return passages.join(ways.hint("merge"), "pack", "left").mapInArrow(line_up, schema)
+
+
+def _compare(words: bytes, reference: bytes, min_words: int) -> Iterator[tuple[int, int, bytes | None]]:
+    """Walk along two equally long runs of words, and give the offset and number of contexts of each maximal repeat.
+
+    Each context that lies in no repeat is given on its own, with its words.
+    """
+    if words == reference:
+        yield 0, words.count(b" ") + 2 - min_words, None
+        return
+    own, theirs = words.split(), reference.split()
+    contexts = range(len(own) - min_words + 1)
+    for is_repeat, run in groupby(contexts, lambda at: own[at : at + min_words] == theirs[at : at + min_words]):
+        offsets = list(run)
+        if is_repeat:
+            yield offsets[0], len(offsets), None
+        else:
+            yield from ((offset, 1, b" ".join(own[offset : offset + min_words])) for offset in offsets)
+
+
+def _extend(alignments: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    """The exact repeats: so many `contexts` from `place` on occur first from `reference` on, in document `first_id`."""
+    outcome = pa.struct(
+        dict.fromkeys(["digest", "unmatched"], pa.binary())
+        | dict.fromkeys(["reference", "offset", "contexts", "first_id", "first_place"], pa.int64())
+    )
+
+    def compare_with_references(asked: pa.Table, pack: pa.Table) -> pa.Table:
+        found, columns = [], asked.select(["reference", "digest", "words", "doc_id", "place"]).to_pydict().values()
+        for own in map(_Passages, _rows(pack.to_batches())):
+            for reference, digest, words, doc_id, place in zip(*columns):
+                referred_id = own.doc_ids[np.searchsorted(own.places, reference, side="right") - 1]
+                referred = own.read(reference, words.count(b" ") + 1)
+                for offset, contexts, unmatched in _compare(words, referred, min_words):
+                    first_id, first_place = (doc_id, place) if unmatched else (referred_id, reference)
+                    found.append((digest, unmatched, reference, offset, contexts, first_id, first_place + offset))
+        return pa.Table.from_struct_array(pa.array(found, outcome))
+
+    # Equal contexts have the same reference, so if one differs from it, all do, and they meet here by their words.
+    on_its_own = F.when(F.col("unmatched").isNull(), F.struct("reference", "digest", "offset"))
+    first = F.min(F.struct("first_id", "first_place")).over(Window.partitionBy("unmatched", on_its_own))
+    alignments = alignments.withColumn("digest", F.unhex(F.sha2("words", 256)))
+    outcomes = (
+        alignments.groupBy("reference", "digest", "words")
+        .agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
+        .select("*", "earliest.*", F.shiftright("reference", _PLACE_BITS).cast("int").alias("pack"))
+        .groupBy("pack")
+        .cogroup(passages.groupBy("pack"))
+        .applyInArrow(compare_with_references, from_arrow_type(outcome))
+        .withColumn("first", first)
+        .select("reference", "digest", "offset", "contexts", "first.*")
+    )
+    return (
+        alignments.join(outcomes.hint("merge"), ["reference", "digest"])
+        .withColumns({"place": F.col("place") + F.col("offset"), "reference": F.col("first_place")})
+        .where(F.col("place") != F.col("reference"))
+        .select("place", "contexts", "first_id", "reference")
+    )
+
+
+def _repeated_contexts(pack: _Pack, repeats: pa.ListScalar) -> np.ndarray:
+    """The first words, in order, of those contexts of a pack's repeats that have an earlier occurrence."""
+    if not repeats.is_valid:
+        return np.empty(0, np.int64)
+    places, counts, first_ids, references = (column.to_numpy() for column in repeats.values.sort(by="place").flatten())
+    texts = np.searchsorted(pack.places, places, side="right") - 1
+    is_later = (first_ids < pack.order[texts]) | ((pack.places[texts] <= references) & (references < places))
+    is_later = np.repeat(is_later, counts)
+    # Another text with the same id is not earlier, so a context from there is a repeat only the second time.
+    tied = np.flatnonzero(~is_later)
+    text_and_context = np.stack([np.repeat(texts, counts)[tied], ranges(references, counts)[tied]], axis=1)
+    first_times = tied[np.unique(text_and_context, axis=0, return_index=True)[1]]
+    return np.delete(ranges(places - (pack.places - pack.words.firsts)[texts], counts), first_times)
+
+
+def cut_repeats(docs: DataFrame, min_words: int = 20, pack_bytes: int = 4 << 20) -> DataFrame:
     """Remove every word that lies in a run of `min_words` words which also starts at an earlier place.
 
     Words are separated by ASCII white space and compared as they are. Earlier means in a document with a smaller
@@ -108,49 +282,18 @@ def cut_repeats(docs: DataFrame, min_words: int = 20, pack_bytes: int = PACK_BYT
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     packs, buckets = pack_texts(rows, pack_bytes)
 
-    def send_blocks_and_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            pack = _Pack(row, min_words)
-            hashes, counts = np.unique(pack.probe_hashes, return_counts=True)
-            is_block = (pack.probes - pack.words.firsts[pack.probe_texts]) % pack.block_words == 0
-            facts = np.where(counts > 1, _RECURS, 0).astype(np.int8)
-            facts[np.searchsorted(hashes, np.sort(pack.probe_hashes[is_block]))] |= _IS_BLOCK
-            # Short keys will do here: a chance hit only adds extensions that match nothing.
-            yield to_buckets(pack.number, buckets, hashes, hashes.astype(np.uint32), facts)
-
-    def is_hit(keys: np.ndarray, facts: np.ndarray) -> np.ndarray:
-        indexed = np.zeros(len(keys), bool)
-        indexed[keys[facts & _IS_BLOCK > 0]] = True
-        return indexed[keys] & ((np.bincount(keys)[keys] > 1) | (facts & _RECURS > 0))
-
-    hits = reply_to_packs(packs.mapInArrow(send_blocks_and_probes, MESSAGES), is_hit, "hits")
-    probed = packs.join(hits, "pack", "left")
-
-    def send_extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            pack = _Pack(row, min_words)
-            hashes, texts, firsts, leads = pack.extensions(row["hits"])
-            keys = pack.words.hash_windows(firsts[leads], min_words, variant=1)
-            yield to_buckets(pack.number, buckets, hashes[leads], keys, pack.order[texts[leads]])
-
-    def has_earlier(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        earliest = np.full(len(keys), _LAST_ID)
-        np.minimum.at(earliest, keys, doc_ids)
-        return earliest[keys] < doc_ids
-
-    preceded = reply_to_packs(probed.mapInArrow(send_extensions, MESSAGES), has_earlier, "preceded")
+    # All joins on the pack are outer joins. They add no filter, so every step reuses the same two shuffles.
+    passages = _probe(packs, buckets, min_words).repartition("pack")
+    repeats = _extend(_align(passages, buckets, min_words), passages, min_words)
+    by_pack = repeats.groupBy(F.shiftright("place", _PLACE_BITS).cast("int").alias("pack"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
+        for row in _rows(batches):
             pack = _Pack(row, min_words)
-            _, texts, firsts, leads = pack.extensions(row["hits"])
-            passage, order = np.cumsum(leads) - 1, pack.order[texts]
-            in_other_pack = np.frombuffer(b"".join(row["preceded"].as_py() or []), bool)[passage]
-            in_this_pack = order[leads][passage] < order
-            in_this_text = ~leads & (texts == np.roll(texts, 1))
-            yield pack.without(np.sort(firsts[in_other_pack | in_this_pack | in_this_text]))
-
-    return probed.join(preceded, "pack", "left").mapInArrow(
+            yield pack.without(_repeated_contexts(pack, row["found"]))
+
+    found = by_pack.agg(F.collect_list(F.struct("place", "contexts", "first_id", "reference")).alias("found"))
+    return packs.join(found.hint("merge"), "pack", "left").mapInArrow(
         cut, "doc_id long, text string, n_words long, repeats array<struct<start: long, end: long>>"
     )
 

@@ -4,6 +4,7 @@ Texts are handled as UTF-8 bytes. Words are separated by ASCII characters only,
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,11 @@ class Words:
 
     `data` holds the texts with their separators turned into spaces; text t begins at `data[offsets[t]]`. Word i is
     `data[starts[i]:ends[i]]` and has the hash `hashes[i]`. Text t has `counts[t]` words, from word `firsts[t]` on.
+    Each `salt` gives other hashes, so words cannot be made to collide ahead of a run that draws its own.
     """
 
-    def __init__(self, texts: Sequence[bytes], separators: bytes):
+    def __init__(self, texts: Sequence[bytes], separators: bytes, salt: int = 0):
+        self.salt = np.uint64(salt)
         to_spaces = bytes.maketrans(separators, b" " * len(separators))
         self.data = b" ".join([b"", *texts, b" " * 8]).translate(to_spaces)
         self.offsets = np.cumsum([1, *(len(text) + 1 for text in texts)])
@@ -60,17 +63,25 @@ class Words:
         self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
         bounds = np.searchsorted(self.starts, self.offsets)
         self.firsts, self.counts = bounds[:-1], np.diff(bounds)
-        self.hashes = self.hash_beginnings(self.ends - self.starts)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self.hash_beginnings(self.ends - self.starts)
+
+    def between(self, first: int, end: int) -> bytes:
+        """The words from `first` up to `end`, with the spaces between them."""
+        return self.data[self.starts[first] : self.ends[end - 1]]
 
     def hash_beginnings(self, lengths: np.ndarray) -> np.ndarray:
         """Hash the first `lengths[i]` bytes of every word i, reading eight bytes at a time."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        hashes = scramble(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        leading = eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        hashes = scramble(leading ^ self.salt) + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > 8)
         further_reads = (lengths[longer] - 1) // 8
         word, skipped = np.repeat(longer, further_reads), 8 * ranges(1, further_reads)
         further = eights[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        np.add.at(hashes, word, scramble(scramble(further) + skipped.view(np.uint64)))
+        np.add.at(hashes, word, scramble(scramble(further ^ self.salt) + skipped.view(np.uint64)))
         return scramble(hashes)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +89,10 @@ class Words:
         fitting = np.maximum(self.counts - width + 1, 0)
         return np.repeat(np.arange(len(fitting)), fitting), ranges(self.firsts, fitting)
 
-    def hash_windows(self, firsts: np.ndarray, width: int, variant: int = 0) -> np.ndarray:
-        """Hash the runs of `width` words that begin at the given words. Each `variant` is another hash function."""
+    def hash_windows(self, firsts: np.ndarray, width: int) -> np.ndarray:
+        """Hash the runs of `width` words that begin at the given words."""
         hashes = self.hashes[firsts]
         for step in range(1, width):
-            hashes *= MULTIPLIERS[variant]
+            hashes *= MULTIPLIERS[0]
             hashes += self.hashes[step:][firsts]
         return scramble(hashes)

@@ -8,6 +8,8 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from callgauge.llm.words import WHITE_SPACE, Words
+
 
 @pytest.fixture(scope="session")
 def corpus_dir(request) -> str:
@@ -53,3 +55,11 @@ def odd_docs() -> list[tuple[int | None, str | None]]:
         (-9, "nul\x00byte É İ ß 𝒳 😀 a b c d e\x1cf g\x85h 漢字"),
         (-10, "la " * 500),
     ]
+
+
+@pytest.fixture(scope="session")
+def colliding_words() -> list[str]:
+    """Two words that were made up to have the same unsalted hash."""
+    words = ["w29698", "+.9,z}>,"]
+    assert len(set(Words([word.encode() for word in words], WHITE_SPACE).hashes)) == 1
+    return words

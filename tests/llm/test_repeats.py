@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from callgauge.llm import repeats
 from callgauge.llm.repeats import cut_repeats, repeated_passages
 
 DOCS = "doc_id long, text string"
@@ -69,6 +70,29 @@ def test_repeats_are_maximal_and_white_space_stays(spark):
     assert (second.text, second.repeats) == ("x\ty\n\nz\n\n", [(2, 7), (8, 11)])
 
 
+def test_words_whose_hashes_collide_are_told_apart(spark, colliding_words):
+    draw = random.Random(3)
+    docs = [(number, " ".join([word] * 20)) for number, word in enumerate(colliding_words)]
+    assert {len(kept) for _, _, kept in cut(spark, docs, 20)} == {20}
+
+    docs = [(draw.randrange(30), " ".join(draw.choices([*colliding_words, "a"], k=25))) for _ in range(60)]
+    assert cut(spark, docs, 7, pack_bytes=900) == Counter(plain_cut(docs, 7))
+
+
+def test_a_passage_in_a_third_of_all_documents_is_compared_once(spark, monkeypatch):
+    passage = " ".join(f"p{number}" for number in range(60))
+    docs = [(n, f"a{n} " * (n % 17) + (passage if n % 3 == 0 else "") + f" z{n}") for n in range(900)]
+    aligned, extend = [], repeats._extend
+
+    def recording(alignments, *arguments):
+        aligned.extend((row.reference, bytes(row.words)) for row in alignments.collect())
+        return extend(alignments, *arguments)
+
+    monkeypatch.setattr(repeats, "_extend", recording)
+    assert cut(spark, docs, 20, pack_bytes=20_000) == Counter(plain_cut(docs, 20))
+    assert len(aligned) == 299 and [words for _, words in set(aligned)] == [passage.encode()]
+
+
 def test_odd_documents(spark, odd_docs):
     assert cut(spark, odd_docs, 20) == Counter(plain_cut(odd_docs, 20))
 
