@@ -11,12 +11,15 @@ pass every one of these filters.
 3. Within a neighbourhood, the filters of all orders are intersected and the remaining pairs are verified. Pairs
    that are connected already are skipped, and only links that join two classes leave the task.
 4. Large neighbourhoods are dealt into blocks that all hold the pivot, which connects a crowd of near copies in
-   linear time. Whatever stays outside the largest class is then compared with all blocks, so no link is lost.
+   linear time. Whatever stays outside the largest class must still meet all blocks, so that no link is lost.
+5. Those meetings are first held between short bit *sketches*, many blocks at a time. A set is then sent only where a
+   partner is left for it, which for pages made from one template is almost nowhere.
 
 That is how `group_similar` finds the classes. `similar_pairs` skips nothing and lists every link between different
-texts. Shingles are compared by their 64-bit hashes.
+texts. Shingles are compared by 64-bit hashes, which are salted anew in every run against crafted collisions.
 """
 
+import secrets
 from collections.abc import Iterator
 from fractions import Fraction
 from hashlib import sha256
@@ -33,11 +36,13 @@ from callgauge.sources.folders import ensure_checkpoint_dir
 
 # A text takes one more place in a block for every so many shingles, which bounds a block's memory.
 _SHINGLES_PER_PLACE = 4000
+# The sketches of so many blocks form a *sheet*. A sketch takes 2 to 4 bits per shingle, and a set 64.
+_SHEET_BLOCKS = 64
 
 
-def _shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+def _shingle_sets(texts: list[bytes], width: int, salt: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text. A text with fewer words, but some, is one shingle."""
-    words = Words([text.lower() for text in texts], WHITE_SPACE)
+    words = Words([text.lower() for text in texts], WHITE_SPACE, salt)
     owners, firsts = words.windows(width)
     shingles = np.split(words.hash_windows(firsts, width), np.searchsorted(owners, np.arange(1, len(texts))))
     sets = []
@@ -58,11 +63,12 @@ def _ranked_sets(docs: DataFrame, width: int, threshold: Fraction, pack_bytes: i
     prefix takes `reach` of them. Where `reach` is 0 the text can link with nothing, and `shared` is left empty.
     """
     packs, buckets = pack_texts(docs.select(F.coalesce("text", F.lit("")).alias("text")), pack_bytes)
+    salt = secrets.randbits(64)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in (pack for batch in batches for pack in batch.to_struct_array()):
             texts = pack["rows"].values.field("text").cast(pa.binary()).to_pylist()
-            hashes, counts = np.unique(np.concatenate(_shingle_sets(texts, width)), return_counts=True)
+            hashes, counts = np.unique(np.concatenate(_shingle_sets(texts, width, salt)), return_counts=True)
             # Short keys and counts only blur the order. It is still the same for all texts, and no shared
             # shingle can pass for a unique one.
             counts = np.minimum(counts, 127).astype(np.int8)
@@ -76,7 +82,7 @@ def _ranked_sets(docs: DataFrame, width: int, threshold: Fraction, pack_bytes: i
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in (pack for batch in batches for pack in batch.to_struct_array()):
             texts = sorted(pack["rows"].values.field("text").cast(pa.binary()).to_pylist())
-            sets = _shingle_sets(texts, width)
+            sets = _shingle_sets(texts, width, salt)
             sizes = np.array([len(own) for own in sets])
             owners, shingles = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
             level = np.frombuffer(b"".join(pack["levels"].as_py() or []), np.uint8)
@@ -197,6 +203,49 @@ def _link_tiles(places: DataFrame, sets: DataFrame, threshold: Fraction, orders:
     return members.groupBy("tile").applyInArrow(link, "high long, low long")
 
 
+def _sketches(sets: pa.Array) -> pa.Array:
+    """Per set, a power of two of bits, each the parity of the shingles that fall on it (Sandes et al., 2017)."""
+    sketches = []
+    for shingles in (own.values.to_numpy() for own in sets):
+        bits = max(2 << len(shingles).bit_length(), 64)
+        sketches.append(np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1).tobytes())
+    return pa.array(sketches, pa.binary())
+
+
+def _screen(meetings: DataFrame) -> DataFrame:
+    """The tiles, each a pair of blocks, in which a text has a possible partner with another `label`.
+
+    Two sets differ in at least as many shingles as their sketches in bits, and for a link that may be no more than the
+    sum of their `slack`s. No pairs are listed: a text is named once per tile, however many partners it has there.
+    """
+
+    def screen(key: tuple, texts: pa.Table) -> pa.Table:
+        sheets, blocks, labels, slack = (texts[name].to_numpy() for name in ("sheet", "block", "label", "slack"))
+        sketches = [np.frombuffer(sketch, np.uint64) for sketch in texts["sketch"].to_pylist()]
+        # Folding a sketch in half gives the one with half the bits.
+        width = min(map(len, sketches))
+        columns = np.stack([np.bitwise_xor.reduce(sketch.reshape(-1, width)) for sketch in sketches], axis=1)
+        met, numbers = np.unique(blocks, return_inverse=True)
+        lower, others = (np.flatnonzero(sheets == sheet.as_py()) for sheet in key[1:])
+        is_needed = np.zeros((len(texts), len(met)), bool)
+        for ones in np.array_split(lower, 1 + len(lower) // 64):
+            distances = np.zeros((len(ones), len(others)), np.int32)
+            for column in columns:
+                distances += np.bitwise_count(column[ones, None] ^ column[others])
+            is_close = distances <= slack[ones, None] + slack[others] + 1e-6
+            one, other = np.nonzero(is_close & (labels[ones, None] != labels[others]))
+            is_needed[ones[one], numbers[others[other]]] = is_needed[others[other], numbers[ones[one]]] = True
+        rows, wanted = np.nonzero(is_needed)
+        return texts.select(["pivot", "text_id", "label", "block"]).take(rows).append_column("other", [met[wanted]])
+
+    tile = F.struct("pivot", F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other"))
+    return (
+        meetings.groupBy("pivot", F.least("sheet", "met"), F.greatest("sheet", "met"))
+        .applyInArrow(screen, "pivot long, text_id long, label long, block long, other long")
+        .select(tile.alias("tile"), "text_id", "label")
+    )
+
+
 def _join_sets(sets: DataFrame, threshold: Fraction, orders: int, block_texts: int) -> DataFrame:
     """Link every text (`high`) that is not the lowest of its class to the one that is (`low`)."""
     members = _neighbourhoods(sets, threshold, block_texts).checkpoint()
@@ -234,16 +283,21 @@ def _join_sets(sets: DataFrame, threshold: Fraction, orders: int, block_texts: i
         .where(F.col("outer") > 0)
         .checkpoint()
     )
-    # The outsiders fill the first blocks and meet all blocks. The crowd fills the rest and meets only outsiders.
+    # The outsiders fill the first sheets and meet all sheets. The crowd fills the rest and meets only outsiders.
     in_crowd, draw = F.col("label") == F.col("crowd"), F.xxhash64("text_id")
-    own = F.when(in_crowd, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
-    to_meet = F.when(in_crowd, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
-    tile = F.struct("pivot", F.least(own, "other").alias("block"), F.greatest(own, "other").alias("other"))
-    places = (
+    outer_sheets, inner_sheets = (F.ceil(F.col(blocks) / _SHEET_BLOCKS) for blocks in ("outer", "inner"))
+    block = F.when(in_crowd, outer_sheets * _SHEET_BLOCKS + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
+    to_meet = F.when(in_crowd, outer_sheets).otherwise(outer_sheets + inner_sheets)
+    # The shingles that no other text has are differences from every partner.
+    slack = F.col("n_shingles") * float((1 - threshold) / (1 + threshold)) - (F.col("n_shingles") - F.size("shared"))
+    sketches = sets.select("text_id", slack.alias("slack"), F.arrow_udf(_sketches, "binary")("shared").alias("sketch"))
+    places = _screen(
         labelled.join(crowds, "pivot")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
-        .select(tile.alias("tile"), "text_id", "label")
-    )
+        .join(sketches, "text_id")
+        .withColumns({"block": block, "sheet": F.floor(block / _SHEET_BLOCKS)})
+        .withColumn("met", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+        .select("pivot", "sheet", "met", "block", "text_id", "label", "slack", "sketch")
+    ).checkpoint()
     missed = _link_tiles(places, sets, threshold, orders).checkpoint()
     return classes if missed.isEmpty() else connect(classes.unionByName(missed))
 
