@@ -9,12 +9,17 @@ states its length, so the true records are the chain that leads from the start o
    the start of the file. It takes a round for each doubling of the ranges in the largest file.
 3. Each task reads the chain from the verified offset in its range. Candidates inside payloads are never reached.
 
-Archives are uncompressed. Tasks open them through PyArrow, so they can lie on a shared mount, HDFS, S3 or GCS.
+Crawls usually compress each record as a gzip member of its own. There a candidate is a member that inflates with the
+right checksum, and its successor lies where it ends. A file that is one single member is streamed by one task.
+
+Archives are written uncompressed. Tasks open them through PyArrow, on a shared mount, HDFS, S3 or GCS.
 """
 
 import io
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -30,6 +35,10 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _RECORD_END = b"\r\n\r\n"
 _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _AFTER_A_RECORD = re.compile(rb"\r\n\r\nWARC/")
+# How a gzip member begins (RFC 1952).
+_GZIP = b"\x1f\x8b\x08"
+_READ_BYTES = 1 << 14
+_BATCH_BYTES = 16 << 20
 
 # So many digests, each with the id of its first record, take about 50 MB.
 _MAX_BROADCAST_DIGESTS = 250_000
@@ -101,9 +110,29 @@ def _open_archive(path: str) -> io.BufferedReader:
     return io.BufferedReader(store.open_input_file(inner_path), 1 << 20)
 
 
-def _read_header(archive: io.BufferedReader, offset: int, file_size: int) -> tuple[dict[str, str], int] | None:
-    """The fields of the record at `offset` and the offset of its successor, or None if no record can begin there."""
-    archive.seek(offset)
+class _Member(io.RawIOBase):
+    """The content of the gzip member at an offset. Once all is read, `end` is the offset that follows the member."""
+
+    def __init__(self, archive: io.BufferedReader, offset: int):
+        self.archive, self.end, self.inflater = archive, archive.seek(offset), zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content and not self.inflater.eof:
+            packed = self.inflater.unconsumed_tail or self.archive.read(_READ_BYTES)
+            if not packed:
+                raise zlib.error("the member is cut off")
+            content = self.inflater.decompress(packed, len(buffer))
+            self.end = self.archive.tell() - len(self.inflater.unused_data)
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def _read_header(archive: io.BufferedReader) -> dict[str, str] | None:
+    """The fields of the record that comes next, or None if no record can begin here."""
     if archive.read(len(_VERSIONS[0])) not in _VERSIONS:
         return None
     fields, name = {}, None
@@ -116,19 +145,73 @@ def _read_header(archive: io.BufferedReader, offset: int, file_size: int) -> tup
             return None
         name = name.lower()
         fields[name] = value.strip(" \t\r\n")
-    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+    return fields if re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else None
+
+
+def _read_record(archive: io.BufferedReader) -> tuple[dict[str, str], bytes] | None:
+    """The fields and the payload of the record that comes next, or None if it is not whole."""
+    if (fields := _read_header(archive)) is None:
+        return None
+    # The stated length may be a lie, so no room is set aside for it.
+    parts, missing = [], int(fields["content-length"])
+    while part := archive.read(min(missing, _BATCH_BYTES)):
+        parts.append(part)
+        missing -= len(part)
+    if archive.read(len(_RECORD_END)) != _RECORD_END:
         return None
-    successor = archive.tell() + int(fields["content-length"]) + len(_RECORD_END)
-    return (fields, successor) if successor <= file_size else None
+    block, has_head = b"".join(parts), fields.get("content-type", "").startswith("application/http")
+    return fields, block.partition(b"\r\n\r\n")[2] if has_head else block
 
 
-def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20, strict: bool = True) -> DataFrame:
-    """One row per record of the archives at `path`: `file`, `offset`, `fields` (by lower-case name) and `payload`.
+def _record_links(archive: io.BufferedReader, start: int, end: int, size: int) -> Iterator[tuple[int, int]]:
+    """The offset and the successor of everything in a range that looks like a record."""
+    first = archive.seek(max(start - len(_RECORD_END), 0))
+    data = archive.read(end + len("WARC") - first)
+    offsets = [first + match.start() + len(_RECORD_END) for match in _AFTER_A_RECORD.finditer(data)]
+    for offset in [0] * (start == 0) + offsets:
+        archive.seek(offset)
+        if fields := _read_header(archive):
+            successor = archive.tell() + int(fields["content-length"]) + len(_RECORD_END)
+            if successor <= size:
+                yield offset, successor
 
-    The payload is the record's block, without the HTTP head if it has one. A record may be longer than
-    `range_bytes`, which does not change the result. Where a file is damaged or cut off, the job fails and names the
-    place; without `strict`, it returns the records before that place. Empty files have no records.
-    """
+
+def _member_links(archive: io.BufferedReader, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The offset and the successor of every sound gzip member that begins in a range."""
+    archive.seek(start)
+    for match in re.finditer(_GZIP, archive.read(end - start + len(_GZIP) - 1)):
+        member = _Member(archive, start + match.start())
+        try:
+            while member.read(_READ_BYTES):
+                continue
+        except zlib.error:
+            continue
+        yield start + match.start(), member.end
+
+
+def _follow_chain(archive: io.BufferedReader, offset: int, end: int) -> Iterator[tuple[int, dict | None, bytes]]:
+    """The offset, fields and payload of the records up to `end`. Damage ends them with a row without fields."""
+    is_compressed = archive.read(len(_GZIP)) == _GZIP
+    with suppress(zlib.error):
+        while offset < end:
+            archive.seek(offset)
+            content = io.BufferedReader(_Member(archive, offset)) if is_compressed else archive
+            while not is_compressed or content.peek(1):
+                if (record := _read_record(content)) is None:
+                    yield offset, None, b""
+                    return
+                # Looking ahead verifies a member's checksum before its last record is given out.
+                has_more = is_compressed and content.peek(1)
+                yield offset, *record
+                if not has_more:
+                    break
+            offset = content.raw.end if is_compressed else archive.tell()
+    if offset < end:
+        yield offset, None, b""
+
+
+def _scan(spark: SparkSession, path: str, range_bytes: int, strict: bool) -> DataFrame:
+    """The records of all archives at `path`. Without `strict`, a damaged file ends in a row with null `fields`."""
     ensure_checkpoint_dir(spark)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     files = listing.select(F.col("path").alias("file"), F.col("length").alias("size")).where(F.col("size") > 0)
@@ -138,11 +221,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20, s
     def link_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
             with _open_archive(file) as archive:
-                first = archive.seek(max(start - len(_RECORD_END), 0))
-                data = archive.read(start + range_bytes + len("WARC") - first)
-                offsets = [first + match.start() + len(_RECORD_END) for match in _AFTER_A_RECORD.finditer(data)]
-                headers = ((offset, _read_header(archive, offset, size)) for offset in [0] * (start == 0) + offsets)
-                targets = {offset: header[1] for offset, header in headers if header}
+                span, is_compressed = (start, start + range_bytes), archive.read(len(_GZIP)) == _GZIP
+                targets = dict(_member_links(archive, *span) if is_compressed else _record_links(archive, *span, size))
             for offset in reversed(targets):
                 targets[offset] = targets.get(targets[offset], targets[offset])
             if targets:
@@ -167,29 +247,45 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20, s
 
     def read_chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"file": pa.string(), "offset": pa.int64(), "fields": pa.map_(pa.string(), pa.string())}
-        for file, size, offset in (row.values() for batch in batches for row in batch.to_pylist()):
-            records, end = [], min(offset - offset % range_bytes + range_bytes, size)
+        record_type = pa.struct(types | {"payload": pa.binary(), "size": pa.int64()})
+        for file, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
+            records, held, end = [], 0, min(start - start % range_bytes + range_bytes, size)
             with _open_archive(file) as archive:
-                while offset < end and (header := _read_header(archive, offset, size)):
-                    fields, successor = header
-                    payload = archive.read(int(fields["content-length"]))
-                    if archive.read(len(_RECORD_END)) != _RECORD_END:
-                        break
-                    if fields.get("content-type", "").startswith("application/http"):
-                        payload = payload.partition(b"\r\n\r\n")[2]
-                    records.append((file, offset, fields, payload))
-                    offset = successor
-            if offset < end and strict:
-                raise ValueError(f"{file} has no whole record at offset {offset}")
-            yield pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(types | {"payload": pa.binary()})))
+                for offset, fields, payload in _follow_chain(archive, start, end):
+                    if fields is None and strict:
+                        raise ValueError(f"{file} has no whole record at offset {offset}")
+                    records.append((file, offset, fields, payload, size))
+                    # Every record counts as some bytes for its fields.
+                    held += len(payload) + 512
+                    if held >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_struct_array(pa.array(records, record_type))
+                        records, held = [], 0
+            yield pa.RecordBatch.from_struct_array(pa.array(records, record_type))
 
     return (
         reached.where(F.col("offset") < F.col("size"))
         .repartition(all_ranges)
-        .mapInArrow(read_chain, "file string, offset long, fields map<string, string>, payload binary")
+        .mapInArrow(read_chain, "file string, offset long, fields map<string, string>, payload binary, size long")
     )
 
 
+def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20, strict: bool = True) -> DataFrame:
+    """One row per record of the archives at `path`: `file`, `offset`, `fields` (by lower-case name) and `payload`.
+
+    The payload is the record's block, without the HTTP head if it has one. Compressed files are known by their first
+    bytes, and a record in one has the offset of its gzip member. A record may be longer than `range_bytes`, which does
+    not change the result. Where a file is damaged or cut off, the job fails and names the place; without `strict`, it
+    returns the records before that place, and `find_damage` lists what was left. Empty files have no records.
+    """
+    return _scan(spark, path, range_bytes, strict).where(F.col("fields").isNotNull()).drop("size")
+
+
+def find_damage(spark: SparkSession, path: str, range_bytes: int = 16 << 20) -> DataFrame:
+    """Every `file` at `path` that cannot be read to its end: the `offset` where it breaks, and its `unread_bytes`."""
+    damage = _scan(spark, path, range_bytes, strict=False).where(F.col("fields").isNull())
+    return damage.select("file", "offset", (F.col("size") - F.col("offset")).alias("unread_bytes"))
+
+
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages below `out_dir`, storing equal payloads once, and return an index of what can be read back.
 

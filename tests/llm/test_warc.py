@@ -1,5 +1,6 @@
 """Round trips through archives, and reading in ranges against reading from front to back."""
 
+import gzip
 import re
 from collections import Counter
 from datetime import UTC, datetime
@@ -11,7 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from callgauge.llm import warc
-from callgauge.llm.warc import archive_pages, read_archives, write_archives
+from callgauge.llm.warc import archive_pages, find_damage, read_archives, write_archives
 
 PAGES = "page_id long, url string, html string"
 
@@ -86,6 +87,29 @@ def test_a_damaged_file_is_named_or_read_up_to_the_damage(spark, tmp_path):
     assert [row.payload for row in read_archives(spark, str(tmp_path), 100, strict=False).collect()] == [b"good"]
 
 
+def test_compressed_archives_are_read_by_members_and_their_damage_is_listed(spark, tmp_path):
+    # Without compression, the members of an archive in a payload stay visible in the file.
+    blocks = [b"first", gzip.compress(record(b"quoted")) * 9, b"", bytes(range(256)) * 300]
+    members = [gzip.compress(record(block), level) for block, level in zip(blocks, (9, 0, 9, 9))]
+    # The last three files are made up to be damaged.
+    files = {
+        "members.warc.gz": b"".join(members),
+        "whole.warc.gz": gzip.compress(b"".join(map(record, blocks))),
+        "cut.warc.gz": members[0] + members[3][:-20],
+        "checksum.warc.gz": members[0] + members[2][:-8] + bytes(8),
+        "notes.txt": b"no archive",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+
+    rows = sorted(read_archives(spark, str(tmp_path), 600, strict=False).collect(), key=lambda row: row[:2])
+    assert [row.payload for row in rows] == [b"first"] * 2 + blocks * 2
+    assert [row.offset for row in rows[2:6]] == [len(b"".join(members[:count])) for count in range(4)]
+    breaks = {"cut.warc.gz": len(members[0]), "checksum.warc.gz": len(members[0]), "notes.txt": 0}
+    damage = {row.file.rpartition("/")[2]: row[1:] for row in find_damage(spark, str(tmp_path)).collect()}
+    assert damage == {name: (offset, len(files[name]) - offset) for name, offset in breaks.items()}
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert archive_pages(spark, str(tmp_path)).collect() == []
