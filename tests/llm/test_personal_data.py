@@ -5,10 +5,11 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from callgauge.llm import personal_data
-from callgauge.llm.personal_data import find_personal_data, mask_spans, personal_data_report
+from callgauge.llm.personal_data import find_personal_data, learn_patterns, mask_spans, personal_data_report
 
 DOCS = "doc_id long, text string"
 EXPRESSIONS = {
@@ -89,6 +90,23 @@ def test_confidence_spreads_from_seeds_one_step_per_round(spark):
     assert twice[221:] == texts[221:]
 
 
+def test_pattern_confidences_equal_a_plain_walk_over_the_graph(spark):
+    draw = random.Random(4)
+    mentions = [(f"v{n}", [f"p{n // 10 + draw.randrange(3)}" for _ in range(3)], n < 30) for n in range(120)] * 2
+    edges = {(value, pattern) for value, patterns, _ in mentions for pattern in patterns}
+    seeds = {value: 1.0 for value, _, is_seed in mentions if is_seed}
+    believed, sizes = seeds, []
+    for _ in range(3):
+        values = {pattern: [believed.get(value, 0) for value, own in edges if own == pattern] for _, pattern in edges}
+        accepted = {pattern: score for pattern, own in values.items() if (score := sum(own) / (len(own) + 3)) >= 0.31}
+        vouched = sorted((value, 0.9 * accepted[pattern]) for value, pattern in edges if pattern in accepted)
+        believed = dict(vouched) | seeds
+        sizes.append(len(accepted))
+    table = spark.createDataFrame(mentions, "value string, patterns array<string>, is_seed boolean")
+    assert dict(learn_patterns(table, 0.31, rounds=3, decay=0.9, doubt=3.0).collect()) == pytest.approx(accepted)
+    assert sizes[0] < sizes[-1] < len(values)
+
+
 def test_known_values_are_seeds_but_copies_of_one_teach_nothing(spark):
     known = spark.createDataFrame([(f"P{number:06}",) for number in range(12)], "value string")
     texts = [f"patient P{number:06}" for number in range(13)] + ["write to a@example.org"] * 50 + ["write to room-101"]
