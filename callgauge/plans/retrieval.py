@@ -58,6 +58,9 @@ DOCUMENTS_HEADING = "\nHere are some reference docs:"
 
 # A token of no more records than this is rare enough to be joined on.
 _RARE_HOLDERS = 64
+# To spare itself the visits, a question may join so many more postings for each shard of its hub, up to a task's fill.
+_POSTINGS_PER_VISIT = 64
+_MOST_JOINED_POSTINGS = 100_000
 
 _TILE_QUESTIONS = 65_536
 _TILE_ROUTED = 4096
@@ -134,16 +137,31 @@ def _postings(apis: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _join_on_rare_tokens(questions: DataFrame, postings: DataFrame, bounds: DataFrame, count: int) -> DataFrame:
+def _question_tokens(questions: DataFrame, bounds: DataFrame, is_sharded: bool) -> DataFrame:
+    """The tokens of each question with their bounds, and whether each `is_rare` enough to be joined on.
+
+    In a sharded catalog a question also chooses the tokens that can add most to a score per posting, for as long as they
+    cost less than visiting all shards. So a token that is in the same share of a larger catalog stays rare.
+    """
+    asked = questions.select("hub", "question_id", F.explode(F.split("text", " ")).alias("token"))
+    asked = asked.join(bounds, ["hub", "token"]).withColumn("is_rare", F.col("holders") <= _RARE_HOLDERS)
+    if not is_sharded:
+        return asked
+    budget = F.least(F.floor(F.sum("holders") / _TILE_POSTINGS) * _POSTINGS_PER_VISIT, F.lit(_MOST_JOINED_POSTINGS))
+    strongest_first = Window.partitionBy("question_id").orderBy(F.desc(F.col("highest") / F.col("holders")), "token")
+    cost = F.sum(F.when(F.col("is_rare"), 0).otherwise(F.col("holders"))).over(strongest_first)
+    budgets = bounds.groupBy("hub").agg(budget.alias("budget"))
+    return asked.join(budgets, "hub").withColumn("is_rare", F.col("is_rare") | (cost <= F.col("budget")))
+
+
+def _join_on_rare_tokens(asked: DataFrame, postings: DataFrame, count: int) -> DataFrame:
     """The full scores of the leading records, for the questions whose best `count` the rare tokens decide.
 
     The rare tokens give their few records a partial score. The others can add no more than their `gain` to any
     record, and take no more than their `loss`. If `count` records are sure to beat that gain, no record without a
     rare token can catch up.
     """
-    is_rare = F.col("holders") <= _RARE_HOLDERS
-    asked = questions.select("hub", "question_id", F.explode(F.split("text", " ")).alias("token"))
-    asked = asked.join(bounds, ["hub", "token"])
+    is_rare = F.col("is_rare")
     margins = (
         asked.where(~is_rare)
         .groupBy("question_id")
@@ -333,9 +351,10 @@ def bm25_top_apis(
     copies = spark.read.schema("content string, api_id bigint").parquet(f"{index}/copies")
 
     questions = questions.select("hub", "question_id", "text").dropna()
-    settled = _join_on_rare_tokens(questions, postings, bounds, count).checkpoint()
+    is_sharded = max(finished_versions(spark, index_dir, "bounds")) in finished_versions(spark, index_dir, "ceilings")
+    settled = _join_on_rare_tokens(_question_tokens(questions, bounds, is_sharded), postings, count).checkpoint()
     unsettled = questions.join(settled, "question_id", "left_anti")
-    if max(finished_versions(spark, index_dir, "bounds")) not in finished_versions(spark, index_dir, "ceilings"):
+    if not is_sharded:
         searched = _search_shards(*(rows.withColumn("shard_no", F.lit(0)) for rows in (unsettled, postings)), count)
     else:
         shards, ceilings = (spark.read.parquet(f"{index}/{table}") for table in ("shards", "ceilings"))

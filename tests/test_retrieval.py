@@ -117,7 +117,8 @@ def test_only_questions_that_rare_tokens_cannot_settle_visit_the_shards(spark, m
     assert {row.question_id for row in visitors[0].collect()} == {1, 3, 4}
 
 
-def test_questions_skip_the_shards_that_their_bounds_rule_out(spark, make_data, monkeypatch):
+def shard_visits(spark, make_data, monkeypatch):
+    """Search a catalog of twelve topics in 24 shards, check the result, and count each question's visits."""
     texts = [f"the topic{n} kind{n % 3}" for n in range(12)] + ["the", "unheard of"]
     catalog = (f"topic{n % 12} kind{n % 7} name{n}" + " the" * (n % 5) for n in range(1200))
     data = make_data(
@@ -128,7 +129,18 @@ def test_questions_skip_the_shards_that_their_bounds_rule_out(spark, make_data,
     monkeypatch.setattr(retrieval, "_TILE_POSTINGS", 190)
     monkeypatch.setattr(retrieval, "_search_shards", lambda *given: visits.extend(records(given[0])) or search(*given))
     assert_same(retrieval.bm25_top_apis(spark, data.path), data.stated("bm25_top_apis"))
-    visited = {question: len(own) for question, own in grouped(visits, lambda visit: visit["question_id"]).items()}
+    return {question: len(own) for question, own in grouped(visits, lambda visit: visit["question_id"]).items()}
+
+
+def test_questions_join_their_strongest_tokens_in_place_of_visits(spark, make_data, monkeypatch):
+    # That pays for the 272 postings of a topic and a kind, but not for the 960 of "the".
+    monkeypatch.setattr(retrieval, "_POSTINGS_PER_VISIT", 12)
+    assert shard_visits(spark, make_data, monkeypatch) == {12: 24}
+
+
+def test_questions_skip_the_shards_that_their_bounds_rule_out(spark, make_data, monkeypatch):
+    monkeypatch.setattr(retrieval, "_POSTINGS_PER_VISIT", 0)
+    visited = shard_visits(spark, make_data, monkeypatch)
     assert visited.pop(12) == 24 and len(visited) == 12 and max(visited.values()) <= 3
 
 
