@@ -165,6 +165,13 @@ def _records(chunks: DataFrame, syntax: _Syntax) -> DataFrame:
     return whole.unionByName(mended)
 
 
+def _array_syntax(spark: SparkSession, path: str) -> _Syntax:
+    """Split at the ends of objects, which makes the fewest fragments, or at commas if the first items hold none."""
+    leading = spark.read.text(path, lineSep=",", recursiveFileLookup=True).limit(1000)
+    has_objects = not leading.where(F.col("value").contains("}")).isEmpty()
+    return _JSON_ARRAY if has_objects else _JSON_ARRAY._replace(split_mark=b",")
+
+
 def read_json_array(spark: SparkSession, path: str, ending: str = "", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The items of the JSON array in a file, or in each file below a folder whose name has that `ending`.
 
@@ -176,12 +183,13 @@ def read_json_array(spark: SparkSession, path: str, ending: str = "", chunk_byte
     spark.conf.set(ALLOW_DUPLICATE_KEYS, True)
     ensure_checkpoint_dir(spark)
     file = F.regexp_replace("place.path", r"/part-\d+[^/]*\z", "")
-    chunks = _chunks(spark, path, _JSON_ARRAY, chunk_bytes).withColumn("file", file).where(file.endswith(ending))
+    syntax = _array_syntax(spark, path)
+    chunks = _chunks(spark, path, syntax, chunk_bytes).withColumn("file", file).where(file.endswith(ending))
 
     # The file is well-formed exactly if it has its two brackets, and every piece between them is one JSON value.
     is_first, is_last, text = F.col("position") == 0, F.col("is_last"), F.try_validate_utf8("text")
     opened = F.when(is_first, inside(text, r"\s*+\[(.*)")).otherwise(text)
-    items = _records(chunks, _JSON_ARRAY).withColumn("value", opened)
+    items = _records(chunks, syntax).withColumn("value", opened)
     items = items.withColumn("value", F.when(is_last, inside(F.col("value"), r"(.*)\]\s*+")).otherwise(F.col("value")))
     is_empty_array = is_first & is_last & F.col("value").rlike(r"\A\s*+\z").eqNullSafe(True)
 

@@ -61,6 +61,16 @@ def test_one_line_is_read_by_many_tasks(spark, tmp_path, split_at):
     assert len({chunk.place.split for chunk in chunks}) == 8 and max(len(chunk.text) for chunk in chunks) < 8100
 
 
+def test_an_array_without_objects_is_split_too(spark, tmp_path, split_at, monkeypatch):
+    items, made, chunks = [[n, f'a,,"b",{n}', []] for n in range(2000)], [], records._chunks
+    (tmp_path / "rows.json").write_text(json.dumps(items))
+    split_at(16_000)
+    monkeypatch.setattr(records, "_chunks", lambda *given: made.append(chunks(*given)) or made[0])
+    found = read_json_array(spark, str(tmp_path)).collect()
+    assert sorted((row.position, json.loads(row.value)) for row in found) == list(enumerate(items))
+    assert made[0].select("place.split").distinct().count() == 4
+
+
 @pytest.mark.parametrize(
     ("content", "message"),
     [
