@@ -45,6 +45,8 @@ def to_buckets(pack: int, buckets: int, hashes: np.ndarray, facts: np.ndarray) -
     takes two hashes for one, which the caller must be able to bear.
     """
     keys = hashes.astype(np.uint32)
+    # Bytes of equal weight go together, so that the shuffle compresses what large facts have in common.
+    planes = facts.view(np.uint8).reshape(-1, facts.itemsize).T
     used, entries = np.unique((hashes >> 32) * np.uint64(buckets) >> 32, return_counts=True)
     stretches = [slice(end - count, end) for end, count in zip(np.cumsum(entries), entries)]
     return pa.record_batch(
@@ -53,7 +55,7 @@ def to_buckets(pack: int, buckets: int, hashes: np.ndarray, facts: np.ndarray) -
             "bucket": used.astype(np.int32),
             "entries": entries.astype(np.int32),
             "keys": pa.array([keys[stretch].tobytes() for stretch in stretches], pa.binary()),
-            "facts": pa.array([facts[stretch].tobytes() for stretch in stretches], pa.binary()),
+            "facts": pa.array([planes[:, stretch].tobytes() for stretch in stretches], pa.binary()),
         }
     )
 
@@ -69,11 +71,13 @@ def reply_to_packs(
 
     `answer` gets, for every entry of a bucket, the number of its key (from 0) and its fact, and returns its reply.
     """
+    fact_bytes = np.dtype(fact_type).itemsize
 
     def reply(bucket: pa.Table) -> pa.Table:
         ends = np.cumsum(bucket["entries"].to_numpy())
         keys = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint32)
-        facts = np.frombuffer(b"".join(bucket["facts"].to_pylist()), fact_type)
+        sent = (np.frombuffer(planes, np.uint8).reshape(fact_bytes, -1) for planes in bucket["facts"].to_pylist())
+        facts = np.frombuffer(np.hstack(list(sent)).T.tobytes(), fact_type)
         answers = answer(np.unique(keys, return_inverse=True)[1], facts).astype(reply_type)
         replies = pa.array([part.tobytes() for part in np.split(answers, ends[:-1])], pa.binary())
         return bucket.select(["pack", "bucket"]).append_column("reply", replies)

@@ -20,6 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -100,7 +101,7 @@ class _Passages:
 
     def __init__(self, pack: pa.StructScalar):
         self.doc_ids, self.places = (pack[name].values.to_numpy() for name in ("doc_ids", "places"))
-        self.words = Words(pack["passages"].as_py(), b" ")
+        self.words = Words(zstandard.decompress(pack["passages"].as_py()).split(b"\n"), b" ")
 
     def contexts(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passage, the place and the hash of every run of `min_words` words."""
@@ -116,7 +117,7 @@ class _Passages:
 
 
 def _probe(packs: DataFrame, buckets: int, min_words: int) -> DataFrame:
-    """Per `pack` that has hits, the `passages` around them, with their `doc_ids` and `places`."""
+    """Per `pack` that has hits, the `passages` around them as compressed lines, with their `doc_ids` and `places`."""
 
     def send_blocks_and_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -143,17 +144,18 @@ def _probe(packs: DataFrame, buckets: int, min_words: int) -> DataFrame:
             _, firsts = words.windows(min_words)
             texts, starts, ends = pack.stretches(firsts[hits_before[firsts + pack.block_words] > hits_before[firsts]])
             if len(texts):
+                lines = b"\n".join(b" ".join(words.between(*span).split()) for span in zip(starts, ends))
                 yield pa.record_batch(
                     {
                         "pack": pa.array([pack.number], pa.int32()),
                         "doc_ids": [pack.order[texts]],
                         "places": [starts + (pack.places - words.firsts)[texts]],
-                        "passages": [[b" ".join(words.between(*span).split()) for span in zip(starts, ends)]],
+                        "passages": [zstandard.compress(lines, 3)],
                     }
                 )
 
     hits = reply_to_packs(packs.mapInArrow(send_blocks_and_probes, MESSAGES), is_hit, "hits")
-    schema = "pack int, doc_ids array<long>, places array<long>, passages array<binary>"
+    schema = "pack int, doc_ids array<long>, places array<long>, passages binary"
     return packs.join(hits.hint("merge"), "pack", "left").mapInArrow(around_hits, schema)
 
 
