@@ -38,6 +38,9 @@ _IS_BLOCK, _RECURS = 1, 2
 _PLACE_BITS = 32
 _OCCURRENCE = np.dtype([("doc_id", np.int64), ("place", np.int64)])
 
+# The alignments that refer to one pack are compared in shards of about so many bytes.
+_SHARD_BYTES = 16 << 20
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
@@ -232,13 +235,25 @@ def _extend(alignments: DataFrame, passages: DataFrame, min_words: int) -> DataF
     # Equal contexts have the same reference, so if one differs from it, all do, and they meet here by their words.
     on_its_own = F.when(F.col("unmatched").isNull(), F.struct("reference", "digest", "offset"))
     first = F.min(F.struct("first_id", "first_place")).over(Window.partitionBy("unmatched", on_its_own))
+    referred_pack = F.shiftright("reference", _PLACE_BITS).cast("int").alias("pack")
+    # This has two numbers for at most every pack, of which there are about a million at 100 TB.
+    busy_packs = F.broadcast(
+        alignments.groupBy(referred_pack)
+        .agg(F.ceil(F.sum(F.octet_length("words")) / _SHARD_BYTES).alias("shards"))
+        .where(F.col("shards") > 1)
+    )
+    shards = F.coalesce("shards", F.lit(1))
+    copies = passages.join(busy_packs, "pack", "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     alignments = alignments.withColumn("digest", F.unhex(F.sha2("words", 256)))
     outcomes = (
         alignments.groupBy("reference", "digest", "words")
         .agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
-        .select("*", "earliest.*", F.shiftright("reference", _PLACE_BITS).cast("int").alias("pack"))
-        .groupBy("pack")
-        .cogroup(passages.groupBy("pack"))
+        .select("*", "earliest.*", referred_pack)
+        .join(busy_packs, "pack", "left")
+        .withColumn("shard", F.pmod(F.xxhash64("digest"), shards))
+        .drop("earliest", "shards")
+        .groupBy("pack", "shard")
+        .cogroup(copies.drop("shards").groupBy("pack", "shard"))
         .applyInArrow(compare_with_references, from_arrow_type(outcome))
         .withColumn("first", first)
         .select("reference", "digest", "offset", "contexts", "first.*")

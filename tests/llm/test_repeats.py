@@ -93,6 +93,12 @@ def test_a_passage_in_a_third_of_all_documents_is_compared_once(spark, monkeypat
     assert len(aligned) == 299 and [words for _, words in set(aligned)] == [passage.encode()]
 
 
+def test_near_copies_of_one_text_are_compared_in_shards(spark, monkeypatch):
+    docs = [(n, " ".join(f"e{n}" if at in (n, n * n % 150) else f"w{at}" for at in range(150))) for n in range(150)]
+    monkeypatch.setattr(repeats, "_SHARD_BYTES", 5000)
+    assert cut(spark, docs, 20) == Counter(plain_cut(docs, 20))
+
+
 def test_odd_documents(spark, odd_docs):
     assert cut(spark, odd_docs, 20) == Counter(plain_cut(odd_docs, 20))
 
