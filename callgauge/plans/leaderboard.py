@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, LIST, NUMBER_PATTERN, parse_strictly
+from callgauge.operators.concurrency import side_by_side
 from callgauge.operators.ranking import exact_quantiles, with_ranks
 from callgauge.plans.checks import judge_results
 from callgauge.plans.decoding import match_results
@@ -231,11 +232,14 @@ def store_scores(
         stored = spark.read.schema(SCORES_SCHEMA).json(f"{earlier_runs[run - 1]}/scores.jsonl")
         merged = merged.unionByName(stored.join(scores, SCORE_KEY, "left_anti"))
     run_dir = new_version(spark, score_dir, run)
-    set_aside.write.json(f"{run_dir}/set_aside.jsonl")
     failures = verdicts.where(~F.col("valid")).select(*SCORE_KEY, F.lit(run).alias("run"), "evidence.*")
-    failures.write.json(f"{run_dir}/failures.jsonl", ignoreNullFields=False)
     usage = verdicts.select(*SCORE_KEY, F.lit(run).alias("run"), "latencies", "input_tokens", "output_tokens")
-    usage.write.parquet(f"{run_dir}/usage.parquet")
+    side_by_side(
+        spark,
+        lambda: set_aside.write.json(f"{run_dir}/set_aside.jsonl"),
+        lambda: failures.write.json(f"{run_dir}/failures.jsonl", ignoreNullFields=False),
+        lambda: usage.write.parquet(f"{run_dir}/usage.parquet"),
+    )
     # The scores go last, since writing them is what makes the run count.
     merged.write.partitionBy(SCORE_KEY if score_folders else []).json(f"{run_dir}/scores.jsonl")
 

@@ -3,6 +3,7 @@
 import json
 import random
 from itertools import accumulate
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callgauge import cli
 from callgauge.functions.json_values import ALLOW_DUPLICATE_KEYS, equality_key, kind_of, parse_strictly
+from callgauge.operators.concurrency import side_by_side
 from callgauge.operators.ranking import exact_quantiles, with_ranks, with_running_total
 from callgauge.sources.folders import ensure_checkpoint_dir, finished_versions, new_version
 from tests.support import assert_same, grouped, read_jsonl, small_table
@@ -102,3 +104,16 @@ def test_command_line_runs_a_job_with_its_options(spark, data, tmp_path, capsys)
     options = cli.build_parser().parse_args(["evaluate_results", "data", "--models", "a", "b", "--strict"])
     assert (options.models, options.categories, options.strict) == (["a", "b"], None, True)
     assert all(name in cli.build_parser().format_help() for name in ("stratified_split", "stream_elo", "convert_set"))
+
+
+def test_actions_run_at_once_and_a_failure_waits_for_the_others(spark):
+    both_started, ended = Barrier(2, timeout=30), []
+
+    def count(rows):
+        both_started.wait()
+        return spark.range(rows).count()
+
+    assert side_by_side(spark, lambda: count(3), lambda: count(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(4).count()))
+    assert ended == [4]
