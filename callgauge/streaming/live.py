@@ -80,7 +80,9 @@ def _last_written(spark: SparkSession, state_dir: str, table: str, before: int |
 def _archive(spark: SparkSession, rows: DataFrame, path: str, **partition: Column) -> DataFrame:
     """Append rows to the archive at `path`, and return all of it. A filter on the `partition` column prunes files."""
     rows = rows.withColumns(partition)
-    rows.write.partitionBy(*partition).mode("append").parquet(path)
+    # Ranges give a partition few files however many tasks hold its rows, yet split one that is too large for a task.
+    gathered = rows.repartitionByRange(*partition, F.xxhash64(*rows.columns))
+    gathered.write.partitionBy(*partition).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from callgauge.plans.arena import undo_pairs
 from callgauge.sources.folders import finished_versions
@@ -132,6 +133,12 @@ def test_a_batch_does_not_open_the_history_of_other_keys_and_hours(spark, make_d
         assert_same(found.select("agent", "rating"), ratings.elo(games).items())
 
 
+def test_an_archive_gets_few_files_per_partition_from_many_tasks(spark, out):
+    rows = spark.range(2000, numPartitions=20)
+    assert_same(live._archive(spark, rows, out, hour=F.col("id") % 10), [(n, n % 10) for n in range(2000)])
+    assert len(list(Path(out).glob("hour=*/part-*"))) < 20
+
+
 def test_window_state_stops_growing_and_no_late_run_is_lost(spark, make_data, out):
     def run(number, minutes):
         return {"run_id": number, "ts": at(minutes), "agent": f"agent {number % 3}", "is_success": number % 2 == 0}
