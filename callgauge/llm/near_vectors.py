@@ -9,9 +9,11 @@ all of them. So the close pairs are among those that a range join in one of the
 2. Each block of a large label is cut into a grid. A point lies in its own cell and *visits* the lower cells within
    its range, so a candidate pair meets in the cell that has, on every axis, the lower of their two intervals.
 3. A cell is swept along one axis. A pair counts only in that one cell of the first block in which it is a candidate,
-   which forms the union of the candidates without listing it. There its cosine is verified in double precision.
-4. A task returns counts and a spanning forest, never pairs. A cell that a crowd of near copies overfills is dealt into
-   shards, which meet two at a time.
+   which forms the union of the candidates without listing it. A label that fits one cell is sent once for all blocks.
+4. Only the points travel to the cells. Their whole distance settles a candidate, unless it is within the rounding error
+   of the limit. The vectors of those *doubtful* pairs follow, and their cosines are compared in double precision.
+5. A task returns counts and a spanning forest, never pairs. A cell that a crowd of near copies overfills is dealt into
+   shards, which meet two at a time in *tiles*.
 """
 
 import math
@@ -37,6 +39,10 @@ _SWEEP_ROWS = 256
 
 _SPACE = ["label", "dimensions"]
 _CELL = [*_SPACE, "block", "cell"]
+_TILE = [*_CELL, "lower_shard", "upper_shard"]
+_PLACE = [*_TILE, "shard", "visits", "node"]
+# The `block` of the one cell of a label without a grid.
+_ALL_BLOCKS = -1
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -64,9 +70,18 @@ def _to_points(vectors: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(starts, points)
 
 
+def _limits(dimensions: int, threshold: float) -> tuple[float, float]:
+    """Vectors are linked if the squared distance of their points is below the first limit, and not above the second.
+
+    Rounding changes a difference by at most 1 on every axis, and 1 more in all covers the errors of the rotation.
+    """
+    radius, error = math.sqrt(2 - 2 * threshold) * _UNIT, math.sqrt(dimensions) + 1
+    return max(radius - error, 0) ** 2, (radius + error) ** 2
+
+
 def _subspaces(dimensions: int, blocks: int, threshold: float) -> list[tuple[np.ndarray, int]]:
-    """The axes of each block and its budget. Rounding may add 1 to a difference on every axis."""
-    budget = (math.sqrt(2 - 2 * threshold) * _UNIT + math.sqrt(dimensions) + 1) ** 2
+    """The axes of each block and its share of the budget."""
+    _, budget = _limits(dimensions, threshold)
     parts = np.array_split(np.arange(dimensions), min(blocks, dimensions))
     return [(axes, math.ceil(budget * len(axes) / dimensions)) for axes in parts]
 
@@ -126,27 +141,35 @@ def _place(gridded: DataFrame, carried: list[str], blocks: int, threshold: float
                     yield from place_in_space(batch.take(members.values[first : first + 4 * _SWEEP_ROWS]))
 
     def place_in_space(own: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        points, cuts, shape = _matrix(own["point"]), own["cuts"][0].as_py() or 0, own["shape"][0].values
-        means, spreads = (shape.field(name).to_numpy() if cuts else points[0] for name in ("mean", "spread"))
-        for block, (axes, budget) in enumerate(_subspaces(points.shape[1], blocks, threshold)):
-            rows, cells, visits = _grid_places(points[:, axes], means[axes], spreads[axes], cuts, budget)
+        def placed(block: int, rows: np.ndarray, cells: np.ndarray, visits: np.ndarray) -> pa.RecordBatch:
             columns = [*own.select(carried).take(rows).columns, np.full(len(rows), block, np.int32), cells, visits]
-            yield pa.record_batch(columns, [*carried, "block", "cell", "visits"])
+            return pa.record_batch(columns, [*carried, "block", "cell", "visits"])
+
+        cuts = own["cuts"][0].as_py()
+        if cuts is None:
+            yield placed(_ALL_BLOCKS, np.arange(len(own)), *np.zeros((2, len(own)), np.int64))
+            return
+        points, shape = _matrix(own["point"]), own["shape"][0].values
+        means, spreads = (shape.field(name).to_numpy() for name in ("mean", "spread"))
+        for block, (axes, budget) in enumerate(_subspaces(points.shape[1], blocks, threshold)):
+            yield placed(block, *_grid_places(points[:, axes], means[axes], spreads[axes], cuts, budget))
 
     needed = gridded.select(*dict.fromkeys([*carried, "point", "cuts", "shape"]))
     return needed.mapInArrow(place, f"{gridded.select(carried).schema.toDDL()}, block int, cell long, visits long")
 
 
-def _within(ones: np.ndarray, others: np.ndarray, budget: int) -> np.ndarray:
-    """Which pairs of points are at a squared distance of at most `budget`. Their coordinates make this exact."""
-    return (ones**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * ones @ others.T <= budget
+def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared distances between two lists of points. Their whole coordinates make these exact."""
+    return (ones**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * ones @ others.T
 
 
-def _sweep(tile: pa.Table, two_shards: bool, blocks: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows of a tile that are linked, and that no other tile finds."""
-    points, units = _matrix(tile["point"]), _unit_length(_matrix(tile["embedding"]))
+def _sweep(
+    tile: pa.Table, points: np.ndarray, subspaces: list[tuple[np.ndarray, int]]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The range join of a tile in the last of the `subspaces`, without the pairs that an earlier one has."""
+    *earlier, (axes, budget) = subspaces
     visits, shards = tile["visits"].to_numpy(), tile["shard"].to_numpy()
-    *earlier, (axes, budget) = _subspaces(points.shape[1], blocks, threshold)[: tile["block"][0].as_py() + 1]
+    two_shards = tile["lower_shard"][0] != tile["upper_shard"][0]
     own = points[:, axes]
     along = own[:, own.var(axis=0).argmax()]
     order = np.argsort(along)
@@ -155,49 +178,90 @@ def _sweep(tile: pa.Table, two_shards: bool, blocks: int, threshold: float) -> I
     for first in range(0, len(order), _SWEEP_ROWS):
         ones = order[first : first + _SWEEP_ROWS]
         others = order[first : ends[first + len(ones) - 1]]
-        found = np.triu(_within(own[ones], own[others], budget), 1)
+        found = np.triu(_distances(own[ones], own[others]) <= budget, 1)
         in_rows, in_columns = found.any(axis=1), found.any(axis=0)
         ones, others, found = ones[in_rows], others[in_columns], found[in_rows][:, in_columns]
 
         found &= (visits[ones, None] & visits[others] == 0) & ((shards[ones, None] != shards[others]) == two_shards)
         for their_axes, their_budget in earlier:
             if found.any():
-                found &= ~_within(points[ones][:, their_axes], points[others][:, their_axes], their_budget)
+                found &= _distances(points[ones][:, their_axes], points[others][:, their_axes]) > their_budget
         if found.any():
-            rows, columns = np.nonzero(found & (units[ones] @ units[others].T >= threshold))
-            yield ones[rows], others[columns]
+            yield ones, others, np.where(found, _distances(points[ones], points[others]), np.inf)
 
 
-def _join_nodes(nodes: DataFrame, threshold: float, blocks: int, cell_rows: int) -> DataFrame:
-    """Per tile, each `node` that has links, the number of vectors that it is `linked` with, and their `root`."""
+def _candidates(tile: pa.Table, blocks: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The candidate pairs that only this tile has, as two lists of rows at a time and their squared distances.
+
+    The distance of any other pair is given as infinite. Whether a pair counts does not depend on the other rows.
+    """
+    points, block = _matrix(tile["point"]), tile["block"][0].as_py()
+    subspaces = _subspaces(points.shape[1], blocks, threshold)
+    for last in range(len(subspaces)) if block == _ALL_BLOCKS else [block]:
+        yield from _sweep(tile, points, subspaces[: last + 1])
+
+
+def _link_tiles(places: DataFrame, blocks: int, threshold: float, by_cosine: bool) -> DataFrame:
+    """Per tile, the nodes with the number of vectors that they are `linked` with and their `root`.
+
+    The links are those that the points settle, and a node `is_doubtful` if they leave one of its pairs open. With
+    `by_cosine`, the links are those among the open pairs. A node without links or doubts is left out.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
+        numbers, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        sure, possible = _limits(tile["dimensions"][0].as_py(), threshold)
+        units = _unit_length(_matrix(tile["embedding"])) if by_cosine else None
+        roots, linked, is_doubtful = np.arange(len(tile)), np.zeros(len(tile), np.int64), np.zeros(len(tile), bool)
+        for ones, others, distances in _candidates(tile, blocks, threshold):
+            is_open = (sure <= distances) & (distances <= possible)
+            if by_cosine:
+                rows, columns = np.nonzero(is_open & (units[ones] @ units[others].T >= threshold))
+            else:
+                rows, columns = np.nonzero(distances < sure)
+                is_doubtful[ones[is_open.any(axis=1)]] = is_doubtful[others[is_open.any(axis=0)]] = True
+            ends = ones[rows], others[columns]
+            np.add.at(linked, np.concatenate(ends), copies[np.concatenate(ends[::-1])])
+            join_roots(roots, *ends)
+        found = {"linked": linked, "root": numbers[roots], "is_doubtful": is_doubtful}
+        return pa.table({name: tile[name] for name in _PLACE} | found).filter((linked > 0) | is_doubtful)
+
+    kept = ", ".join(f"{name} {kind}" for name, kind in places.select(_PLACE).dtypes)
+    return places.groupBy(_TILE).applyInArrow(link, f"{kept}, linked long, root long, is_doubtful boolean")
+
+
+def _tile_places(nodes: DataFrame, threshold: float, blocks: int, cell_rows: int) -> DataFrame:
+    """The `point` and the `copies` of each node, once for every tile in which it takes part."""
     gridded = _with_grids(nodes, cell_rows)
     crowded = (
-        _place(gridded, _SPACE, blocks, threshold)
+        _place(gridded.dropna(subset="cuts"), _SPACE, blocks, threshold)
         .groupBy(*_CELL)
         .agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("shards"))
         .where(F.col("shards") > 1)
         .checkpoint()
     )
-
-    def link(key: tuple, tile: pa.Table) -> pa.Table:
-        numbers, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        roots, linked = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        for ones, others in _sweep(tile, key[-2] != key[-1], blocks, threshold):
-            np.add.at(linked, np.append(ones, others), copies[np.append(others, ones)])
-            join_roots(roots, ones, others)
-        return pa.table({"node": numbers, "linked": linked, "root": numbers[roots]}).filter(linked > 0)
-
     return (
-        _place(gridded, [*_SPACE, "node", "copies", "embedding", "point"], blocks, threshold)
+        _place(gridded, [*_SPACE, "node", "copies", "point"], blocks, threshold)
         .join(F.broadcast(crowded) if groups_fit_a_task(crowded) else crowded, _CELL, "left")
         .fillna(1, "shards")
         .withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
         .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .groupBy(*_CELL, F.least("shard", "met"), F.greatest("shard", "met"))
-        .applyInArrow(link, "node long, linked long, root long")
+        .withColumns({"lower_shard": F.least("shard", "met"), "upper_shard": F.greatest("shard", "met")})
+        .select(*_PLACE, "copies", "point")
     )
 
 
+def _join_nodes(nodes: DataFrame, threshold: float, blocks: int, cell_rows: int) -> DataFrame:
+    """Per tile, each `node` that has links, the number of vectors that it is `linked` with, and their `root`."""
+    places = _tile_places(nodes, threshold, blocks, cell_rows)
+    found = _link_tiles(places, blocks, threshold, by_cosine=False).checkpoint()
+    doubtful = found.where("is_doubtful").select(_PLACE)
+    vectors = nodes.select("node", "copies", "point", "embedding")
+    fetched = vectors.join(F.broadcast(doubtful) if groups_fit_a_task(doubtful) else doubtful, "node")
+    verified = _link_tiles(fetched, blocks, threshold, by_cosine=True).checkpoint()
+    return found.unionByName(verified).where(F.col("linked") > 0).select("node", "linked", "root")
+
+
 def group_near_vectors(
     vectors: DataFrame, threshold: float = 0.98, blocks: int = 8, cell_rows: int = 4096
 ) -> DataFrame:
@@ -220,9 +284,10 @@ def group_near_vectors(
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
     rows = vectors.select("vec_id", "label", "embedding", is_usable.eqNullSafe(True).alias("is_usable"))
-    usable = rows.where("is_usable")
+    # The rows later find their node by this digest, so that the vectors are not shuffled again.
+    usable = rows.where("is_usable").withColumn("digest", F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
     nodes = (
-        usable.groupBy("label", "embedding")
+        usable.groupBy("label", "digest", "embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("point", F.arrow_udf(_to_points, "array<short>")("embedding"))
         .withColumns({"dimensions": F.size("embedding"), "node": F.monotonically_increasing_id()})
@@ -242,7 +307,7 @@ def group_near_vectors(
     # Saved, so that the join on the class is a plain shuffle join, whose hot keys Spark can split.
     firsts = members.groupBy("low").agg(F.min("first_id").alias("class_id")).checkpoint()
     described = nodes.join(members.join(firsts, "low").select("node", "linked", "class_id"), "node", "left")
-    compared = usable.join(described, ["label", "embedding"]).select(
+    compared = usable.join(described, ["label", "digest"]).select(
         "vec_id",
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
         F.coalesce("class_id", "first_id").alias("component_id"),

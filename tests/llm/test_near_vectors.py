@@ -60,6 +60,32 @@ def test_no_link_is_lost_or_doubled_between_blocks_cells_and_shards(spark, dimen
     assert_same(found, plain_classes(rows))
 
 
+@pytest.mark.parametrize("cell_rows", [4096, 40])
+def test_pairs_too_close_to_the_threshold_for_their_points_are_settled_by_their_cosines(spark, cell_rows):
+    draw, rows = np.random.default_rng(3), []
+    for number in range(200):
+        along, across = np.linalg.qr(draw.normal(size=(24, 2)))[0].T
+        angle = math.acos(0.98) + (-1) ** number * 10.0 ** -(2 + number % 9)
+        turned = math.cos(angle) * along + math.sin(angle) * across
+        rows += [(2 * number, along.tolist(), 0), (2 * number + 1, turned.tolist(), 0)]
+    expected = plain_classes(rows)
+    assert sum(links for _, links, _, _ in expected) == 200
+    assert_same(group_near_vectors(small_table(spark, rows, VECTORS), cell_rows=cell_rows), expected)
+
+
+def test_a_small_label_is_sent_once_and_few_vectors_follow_their_points(spark, monkeypatch):
+    sent, link_tiles = {}, near_vectors._link_tiles
+
+    def counting(places, *arguments, by_cosine):
+        sent["embedding" in places.columns] = places.count()
+        return link_tiles(places, *arguments, by_cosine)
+
+    monkeypatch.setattr(near_vectors, "_link_tiles", counting)
+    rows = [(number, vector, 0) for number, vector in enumerate(clustered(900, 64, seed=4)) if number % 3]
+    assert_same(group_near_vectors(small_table(spark, rows, VECTORS)), plain_classes(rows))
+    assert sent[False] == len(rows) and 0 < sent[True] < len(rows) / 5
+
+
 def test_the_job_agrees_with_its_statement(spark, tmp_path, stated):
     vectors = pa.array([*clustered(300, 16, seed=0), None, [0.0] * 16, [math.nan] * 16], pa.list_(pa.float32()))
     labels = [number % 4 or None for number in range(len(vectors))]
