@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from callgauge.sources.folders import scratch_folder
+from callgauge.sources.folders import finished_versions, new_version
 
 # HTML elements by how they are laid out. All others are blocks that hold further blocks.
 _INLINE = set(
@@ -286,18 +286,11 @@ def _prune(nodes: list[int], parents: list[int], marks: list[int], figures: dict
     return kept
 
 
-def extract_articles(pages: DataFrame, min_importance: float = 0.75) -> DataFrame:
-    """The main text of every page: `page_id`, `url` and `text`. Other columns are ignored.
-
-    Character references are decoded, white space within a block becomes one space, and the blocks are joined by
-    line breaks in page order. `<br>` ends a block. A branch of the article goes if its importance is not above
-    `min_importance` times that of the whole article's content. The parsed pages are kept in the shared scratch folder.
-
-    Null or empty HTML, and a page of nothing but furniture, give an empty text. A page without a host in its `url`
-    is a site of its own. Every row gives a row, so repeated and null ids do no harm; of equally good articles the
-    first wins. Pages of any length and depth are read whole, and an empty table gives an empty result.
-    """
+def _stored_outlines(pages: DataFrame, outline_dir: str | None) -> DataFrame:
+    """The `elements` and text `blocks` of the pages, which are parsed and saved unless `outline_dir` has them."""
     spark = pages.sparkSession
+    if outline_dir and (saved := finished_versions(spark, outline_dir, "outlines")):
+        return spark.read.parquet(f"{saved[max(saved)]}/outlines")
 
     @F.arrow_udf(_OUTLINE)
     def parse(sources: pa.Array, hosts: pa.Array) -> pa.Array:
@@ -310,10 +303,27 @@ def extract_articles(pages: DataFrame, min_importance: float = 0.75) -> DataFram
         return pa.concat_arrays([pa.array(some, outline) for some in iter(lambda: list(islice(outlines, 64)), [])])
 
     host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    folder = scratch_folder(spark)
+    path = f"{new_version(spark, outline_dir)}/outlines"
     parsed = pages.select("page_id", "url", parse(F.col("html").cast("string"), host).alias("outline"))
-    parsed.select("page_id", "url", "outline.*").write.parquet(folder, compression="zstd")
-    outlines = spark.read.parquet(folder)
+    parsed.select("page_id", "url", "outline.*").write.parquet(path, compression="zstd")
+    return spark.read.parquet(path)
+
+
+def extract_articles(pages: DataFrame, min_importance: float = 0.75, outline_dir: str | None = None) -> DataFrame:
+    """The main text of every page: `page_id`, `url` and `text`. Other columns are ignored.
+
+    Character references are decoded, white space within a block becomes one space, and the blocks are joined by
+    line breaks in page order. `<br>` ends a block. A branch of the article goes if its importance is not above
+    `min_importance` times that of the whole article's content.
+
+    The parsed pages are kept in `outline_dir`, or else in the shared scratch folder. A later call with the same
+    `outline_dir` reads them from there in place of `pages`, so each set of pages needs a folder of its own.
+
+    Null or empty HTML, and a page of nothing but furniture, give an empty text. A page without a host in its `url`
+    is a site of its own. Every row gives a row, so repeated and null ids do no harm; of equally good articles the
+    first wins. Pages of any length and depth are read whole, and an empty table gives an empty result.
+    """
+    outlines = _stored_outlines(pages, outline_dir)
 
     # Pages with the same nodes have the same *layout* and need the same figures.
     nodes = F.sort_array(F.array_distinct("elements.node"))
@@ -348,7 +358,7 @@ def extract_articles(pages: DataFrame, min_importance: float = 0.75) -> DataFram
     )
 
 
-def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_text(spark: SparkSession, data_dir: str, outline_dir: str | None = None) -> DataFrame:
     """Reduce every page to its article, without menus, headers, footers, sidebars, adverts and comments."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    return extract_articles(pages).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_articles(pages, outline_dir=outline_dir).withColumn("n_chars", F.length("text").cast("long"))

@@ -151,6 +151,16 @@ def test_a_site_of_copies_keeps_its_article(spark):
     assert extract(spark, pages) == [text for _, _, text in pages]
 
 
+def test_a_second_run_reuses_the_parsed_pages(spark, tmp_path):
+    site = list(make_site("tags", 3))
+    pages = spark.createDataFrame([(number, url, html) for number, (url, html, _) in enumerate(site)], PAGES)
+    unreadable = pages.withColumn("html", F.raise_error(F.lit("parsed again")))
+    for given in (pages, unreadable):
+        found = extract_articles(given, outline_dir=str(tmp_path))
+        assert [row.text for row in sorted(found.collect())] == [text for *_, text in site]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_odd_markup(spark):
     cases = {
         None: "",
