@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from callgauge.llm import personal_data
@@ -43,7 +44,12 @@ def masked(spark, texts, **options):
     return [row[0] for row in found.select(mask_spans(F.col("text"), F.col("spans"))).collect()]
 
 
-def test_corpus_report_equals_plain_rules_without_running_python(spark, corpus_dir, corpus):
+def test_corpus_report_equals_plain_rules_without_running_python(spark, corpus_dir, corpus, monkeypatch):
+    # Without an interpreter for the workers, a Python step fails in any job, also in one that a checkpoint hides.
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
+    with pytest.raises(Py4JJavaError, match="no-such-interpreter"):
+        spark.range(1).mapInArrow(lambda batches: batches, "id long").collect()
+
     report = personal_data_report(spark, corpus_dir)
     rows = {row.doc_id: row for row in report.collect()}
     assert len(rows) == len(corpus) and any(row.spans for row in rows.values())
