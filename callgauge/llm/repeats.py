@@ -16,6 +16,7 @@ Hashes thus only say where to look. The texts are shuffled once, into the packs
 """
 
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -222,11 +223,11 @@ def _extend(alignments: DataFrame, passages: DataFrame, min_words: int) -> DataF
     )
 
     def compare_with_references(asked: pa.Table, pack: pa.Table) -> pa.Table:
-        found, columns = [], asked.select(["reference", "digest", "words", "doc_id", "place"]).to_pydict().values()
+        found, columns = [], asked.select(["reference", "words", "doc_id", "place"]).to_pydict().values()
         for own in map(_Passages, _rows(pack.to_batches())):
-            for reference, digest, words, doc_id, place in zip(*columns):
+            for reference, words, doc_id, place in zip(*columns):
                 referred_id = own.doc_ids[np.searchsorted(own.places, reference, side="right") - 1]
-                referred = own.read(reference, words.count(b" ") + 1)
+                referred, digest = own.read(reference, words.count(b" ") + 1), sha256(words).digest()
                 for offset, contexts, unmatched in _compare(words, referred, min_words):
                     first_id, first_place = (doc_id, place) if unmatched else (referred_id, reference)
                     found.append((digest, unmatched, reference, offset, contexts, first_id, first_place + offset))
@@ -244,13 +245,13 @@ def _extend(alignments: DataFrame, passages: DataFrame, min_words: int) -> DataF
     )
     shards = F.coalesce("shards", F.lit(1))
     copies = passages.join(busy_packs, "pack", "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    alignments = alignments.withColumn("digest", F.unhex(F.sha2("words", 256)))
+    # The words travel to their reference, and only their digest travels back.
     outcomes = (
-        alignments.groupBy("reference", "digest", "words")
+        alignments.groupBy("reference", "words")
         .agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
         .select("*", "earliest.*", referred_pack)
         .join(busy_packs, "pack", "left")
-        .withColumn("shard", F.pmod(F.xxhash64("digest"), shards))
+        .withColumn("shard", F.pmod(F.xxhash64("words"), shards))
         .drop("earliest", "shards")
         .groupBy("pack", "shard")
         .cogroup(copies.drop("shards").groupBy("pack", "shard"))
@@ -259,7 +260,8 @@ def _extend(alignments: DataFrame, passages: DataFrame, min_words: int) -> DataF
         .select("reference", "digest", "offset", "contexts", "first.*")
     )
     return (
-        alignments.join(outcomes.hint("merge"), ["reference", "digest"])
+        alignments.withColumn("digest", F.unhex(F.sha2("words", 256)))
+        .join(outcomes.hint("merge"), ["reference", "digest"])
         .withColumns({"place": F.col("place") + F.col("offset"), "reference": F.col("first_place")})
         .where(F.col("place") != F.col("reference"))
         .select("place", "contexts", "first_id", "reference")
