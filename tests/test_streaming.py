@@ -60,6 +60,18 @@ def test_category_accuracy(data, replay):
     assert_same(found, [(*key, *scoring.score(group)) for key, group in groups.items()])
 
 
+def test_entries_share_state_keys_that_outlast_a_growing_test_set(spark, make_data, out):
+    data = make_data(eval_cases=[case("irrelevance", n) for n in range(70)], model_registry=[model("m")])
+    data.add_file("model_results", [write("m", f"irrelevance_{n}", "No tool fits.", 5) for n in range(70)])
+    assert_same(live.stream_category_accuracy(spark, data.path, out), [("m", "irrelevance", 70, 70, 1.0)])
+
+    # Seven reruns are newer than the writes before them, and seven are older.
+    data.add_file("eval_cases", [case("irrelevance", n) for n in range(70, 200)])
+    data.add_file("model_results", [write("m", f"irrelevance_{n}", "f()", 9 if n < 7 else 1) for n in range(14)])
+    assert_same(live.stream_category_accuracy(spark, data.path, out), [("m", "irrelevance", 63, 70, 0.9)])
+    assert spark.read.format("statestore").load(f"{out}/scoring").count() == 3
+
+
 def test_elo(data, replay):
     expected = [
         (category, agent, rating, Counter(player for game in games for player in game[:2])[agent])
