@@ -103,6 +103,18 @@ def test_a_hundred_copies_can_all_be_retrieved(spark, make_data, job):
     assert found[:100] == list(range(99, -1, -1)) and found[100] >= 100
 
 
+def test_more_shuffle_partitions_make_no_more_copies_of_a_shard(spark):
+    probes, members = (spark.range(size).selectExpr("'h' AS hub", "id") for size in (20_000, 10))
+    sides = neighbours.Side(probes, "id", 65_536), neighbours.Side(members, "id", 100)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    try:
+        sent = neighbours.search_in_tiles(*sides, ["hub"], lambda _, shard: shard.select(["id"]), "id bigint").count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sent == 10 * 2 * spark.sparkContext.defaultParallelism
+
+
 def test_only_questions_that_rare_tokens_cannot_settle_visit_the_shards(spark, make_data, monkeypatch):
     texts = ["the name7", "group3 name8 the", "name1 name2", "the group4", "the " * 40 + "name9"]
     data = make_data(
