@@ -185,6 +185,29 @@ def test_compared_pairs_grow_slower_than_all_pairs_in_few_dimensions(spark, monk
     assert shares[0] < 0.35 and shares[1] < shares[0] / 3
 
 
+def test_probes_are_not_copied_to_every_cell_in_many_dimensions(spark, monkeypatch):
+    visits, search_cells = [], neighbours._search_cells
+    monkeypatch.setattr(
+        neighbours, "_search_cells", lambda *given: visits.append(given[0].count()) or search_cells(*given)
+    )
+    monkeypatch.setattr(neighbours, "_TILE_MEMBERS", 64)
+    monkeypatch.setattr(neighbours, "_SCAN_COMPONENTS", 200 * 32)
+    points = np.random.default_rng(0).normal(size=(500, 32))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    probes, members = (
+        small_table(spark, [("s", n, points[n].tolist()) for n in ids], "space string, id long, vector array<double>")
+        for ids in (range(100), range(100, 500))
+    )
+    expected = [
+        (probe, rank, 100 + int(member), gaps[member])
+        for probe, gaps in enumerate(1 - points[:100] @ points[100:].T)
+        for rank, member in enumerate(gaps.argsort()[:4], 1)
+    ]
+    found = neighbours.nearest_neighbours(probes, *neighbours.build_index(members, cell_rows=16, rounds=0), 4)
+    assert_same(found.select("id", "rank", "neighbour", "distance"), expected)
+    assert sum(visits) == 100
+
+
 def test_a_broken_question_line_stops_the_search(spark, data, tmp_path):
     write_jsonl(tmp_path / "api_docs.json", data["api_docs"][:5])
     # A made-up line that was cut off in mid-write.
