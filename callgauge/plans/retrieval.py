@@ -7,6 +7,7 @@ An index holds equal records once, with a table of their ids, and serves any num
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -199,12 +200,10 @@ def _search_postings(questions: pa.Table, postings: pa.Table, count: int) -> pa.
     A question's tokens are taken rarest first. Once the remaining ones cannot lift an unseen record to the
     top, they are looked up only for the records in the running (MaxScore; Turtle and Flood, 1995).
     """
-    tokens = postings["token"].combine_chunks().dictionary_encode()
-    api_ids, records = np.unique(postings["api_id"].to_numpy(), return_inverse=True)
-    by_token = np.lexsort((records, tokens.indices.to_numpy()))
-    records, weights = records[by_token], postings["weight"].to_numpy()[by_token]
-    token_numbers = {token: number for number, token in enumerate(tokens.dictionary.to_pylist())}
-    lengths = np.bincount(tokens.indices.to_numpy())
+    api_ids, records = np.unique(pc.list_flatten(postings["api_ids"]).to_numpy(), return_inverse=True)
+    weights = pc.list_flatten(postings["weights"]).to_numpy()
+    token_numbers = {token: number for number, token in enumerate(postings["token"].to_pylist())}
+    lengths = pc.list_value_length(postings["api_ids"]).to_numpy().astype(int)
     starts = lengths.cumsum() - lengths
     swing = np.maximum.reduceat(np.abs(weights), starts)
     totals, seen = np.zeros(len(api_ids)), np.zeros(len(api_ids), bool)
@@ -274,19 +273,35 @@ def _promising_shards(questions: pa.Table, ceilings: pa.Table) -> pa.Table:
     return pa.table(list(map(np.concatenate, zip(*routes))), ["question_id", "shard_no", "bound"])
 
 
-def _search_shards(visits: DataFrame, postings: DataFrame, count: int) -> DataFrame:
+def _posting_lists(postings: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per shard and token that some question uses, the sorted `api_ids` that hold it and their `weights`.
+
+    Every block of questions is sent a copy of its shard, and in this form that is a fraction of a row per posting.
+    """
+    asked = questions.select("hub", F.explode(F.split("text", " ")).alias("token")).distinct()
+    return (
+        postings.join(asked, ["hub", "token"], "left_semi")
+        .groupBy("hub", "shard_no", "token")
+        .agg(F.sort_array(F.collect_list(F.struct("api_id", "weight"))).alias("held"))
+        .withColumns({"api_ids": F.col("held.api_id"), "weights": F.col("held.weight")})
+        .drop("held")
+        .checkpoint()
+    )
+
+
+def _search_shards(visits: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     """The best records, with their `score`, of the shard that each question visits."""
     return search_in_tiles(
         Side(visits.select("hub", "shard_no", "question_id", "text"), "question_id", _TILE_QUESTIONS),
-        # A shard's first record may take it beyond the planned size.
-        Side(postings, "api_id", 2 * _TILE_POSTINGS),
+        # A shard is bounded already, and its lists must stay together.
+        Side(lists, "shard_no", 2 * _TILE_POSTINGS),
         ["hub", "shard_no"],
         lambda block, shard: _search_postings(block, shard, count),
         "question_id bigint, api_id bigint, score double",
     )
 
 
-def _search_promising_shards(questions: DataFrame, postings: DataFrame, ceilings: DataFrame, count: int) -> DataFrame:
+def _search_promising_shards(questions: DataFrame, lists: DataFrame, ceilings: DataFrame, count: int) -> DataFrame:
     """Search each question's likeliest shard, and then only those whose bound reaches the last score found there."""
 
     def route(asking: DataFrame) -> DataFrame:
@@ -299,14 +314,14 @@ def _search_promising_shards(questions: DataFrame, postings: DataFrame, ceilings
         .agg(F.max_by("shard_no", "bound").alias("shard_no"))
         .checkpoint()
     )
-    found = _search_shards(questions.join(likeliest, "question_id"), postings, count).checkpoint()
+    found = _search_shards(questions.join(likeliest, "question_id"), lists, count).checkpoint()
     last_scores = found.groupBy("question_id").agg(F.when(F.count("*") >= count, F.min("score") - 1e-6).alias("needed"))
     others = (
         route(questions.join(last_scores.fillna(-np.inf, "needed"), "question_id"))
         .join(likeliest, ["question_id", "shard_no"], "left_anti")
         .checkpoint()
     )
-    return found.unionByName(_search_shards(questions.join(others, "question_id"), postings, count))
+    return found.unionByName(_search_shards(questions.join(others, "question_id"), lists, count))
 
 
 def bm25_top_apis(
@@ -355,10 +370,11 @@ def bm25_top_apis(
     settled = _join_on_rare_tokens(_question_tokens(questions, bounds, is_sharded), postings, count).checkpoint()
     unsettled = questions.join(settled, "question_id", "left_anti")
     if not is_sharded:
-        searched = _search_shards(*(rows.withColumn("shard_no", F.lit(0)) for rows in (unsettled, postings)), count)
+        lists = _posting_lists(postings.withColumn("shard_no", F.lit(0)), unsettled)
+        searched = _search_shards(unsettled.withColumn("shard_no", F.lit(0)), lists, count)
     else:
         shards, ceilings = (spark.read.parquet(f"{index}/{table}") for table in ("shards", "ceilings"))
-        searched = _search_promising_shards(unsettled, shards, ceilings, count)
+        searched = _search_promising_shards(unsettled, _posting_lists(shards, unsettled), ceilings, count)
     best_first = Window.partitionBy("question_id").orderBy(F.round("score", TIE_DECIMALS).desc(), F.desc("api_id"))
     rank = F.row_number().over(best_first).alias("rank")
     best_records = settled.unionByName(searched).select("*", rank).where(F.col("rank") <= count)

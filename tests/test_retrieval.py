@@ -156,6 +156,17 @@ def test_questions_skip_the_shards_that_their_bounds_rule_out(spark, make_data,
     assert visited.pop(12) == 24 and len(visited) == 12 and max(visited.values()) <= 3
 
 
+def test_a_shard_travels_as_one_row_per_token_in_demand(spark, make_data, monkeypatch):
+    data = make_data(
+        api_docs=[{"api_id": n, "hub": "h", "record": f"name{n} group{n % 5}" + " the" * (n % 9)} for n in range(400)],
+        api_questions=[{"question_id": 1, "hub": "h", "text": "the group4"}],
+    )
+    shards, search = [], retrieval.search_in_tiles
+    monkeypatch.setattr(retrieval, "search_in_tiles", lambda *given: shards.append(given[1].rows) or search(*given))
+    assert_same(retrieval.bm25_top_apis(spark, data.path), data.stated("bm25_top_apis"))
+    assert sorted(row.token for row in shards[0].collect()) == ["group4", "the"]
+
+
 def test_compared_pairs_grow_slower_than_all_pairs_in_few_dimensions(spark, monkeypatch):
     pairs, shares, search_cells = [], [], neighbours._search_cells
 
