@@ -1,9 +1,12 @@
 """Tool documents in the providers' forms, against hand-written examples."""
 
 import json
+from itertools import count
 
 import pytest
 
+from callgauge.operators.batches import BATCH_BYTES, BATCH_BYTES_SETTING
+from callgauge.plans import provider_tools
 from callgauge.plans.function_docs import compile_tools
 from callgauge.plans.inference import build_inference_requests
 from callgauge.plans.provider_tools import STYLES, export_provider_tools
@@ -103,3 +106,16 @@ def test_unknown_styles_are_refused(spark):
         export_provider_tools(spark, "nowhere", styles=["flat", "fancy"])
     with pytest.raises(ValueError, match="unknown tool styles: fancy"):
         build_inference_requests(spark, "nowhere", tool_style="fancy")
+
+
+def test_long_documents_reach_python_in_batches_of_bounded_size(spark, make_data, monkeypatch):
+    def numbering(_):
+        """Stands in for a batch's cache, and gives each document its number within the batch."""
+        numbers = count(1)
+        return lambda *_: str(next(numbers))
+
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    monkeypatch.setattr(provider_tools, "cache", numbering)
+    long_document = document("f") | {"description": "d" * (BATCH_BYTES // 2)}
+    data = make_data(eval_cases=[case("multiple", 1, [long_document])], toolkit_docs=[])
+    assert sorted(row["tool"] for row in records(export_provider_tools(spark, data.path))) == [*"111222"]
