@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.llm.words import text_slices
+from callgauge.operators.batches import release_freed_memory
 
 # The split pattern that belongs to the 50k vocabularies: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -213,9 +214,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_freed_memory()
         encoder = _Encoder(**tables.value)
         for column in columns:
             yield pa.concat_arrays(_encode_slices(column, encoder, pattern))
+            release_freed_memory()
 
     # Without this mark, Spark would encode once more for each Python function that reads the ids.
     return docs.withColumn("token_ids", encode.asNondeterministic()(F.col("text").cast("string")))
