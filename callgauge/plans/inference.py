build_inference_requests: join the tools last, and only once

Symptom: Building requests shuffled about ten times the bytes that it read.
Evidence: Entries with their tools and instructions were shuffled by entry (78 MB) and by range (94 MB) for the files, and both again for the returned outline; sampling the ranges re-read the join each time.
Fix: Takers meet the narrow entries first and the tools last. The joined rows are saved once without unused document forms, and only the files are put into ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2941 -> 2597 s, shuffle 7.25 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 506 -> 370 MB; at 6 GB of input CPU 14034 -> 12724 s, shuffle 45.83 -> 21.06 GB, spill 1.90 -> 1.86 GB, read 1.58 -> 1.62 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 3137 -> 2602 s, shuffle 7.37 -> 3.61 GB, spill 0.00 -> 0.12 GB, read 0.26 -> 0.27 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 506 -> 370 MB.

@@ -342,87 +342,95 @@ def build_inference_requests(
     must_wait = F.array_size("depends_on") > 0
     plan.where(must_wait).select(*RESULT_KEY, "depends_on").write.json(f"{run_dir}/waiting.jsonl")
 
-    # All that does not depend on the model is worked out once per entry. A format entry has its case's tools.
-    is_format = F.col("config").isNotNull()
-    tools = entry_tools(cases, toolkit).select("case_id", F.col("category").alias("equipped_as"), "tools")
+    # A format entry has its case's tools.
+    is_format, tool_key = F.col("config").isNotNull(), ["case_id", "equipped_as"]
     offered = F.filter("tools", lambda tool: tool["held_until"].isNull() & tool["name"].isNotNull())
+    if tool_style is None:
+        offered = F.transform(offered, lambda tool: tool.dropFields("document"))
+    tools = entry_tools(cases, toolkit).select(
+        "case_id", F.col("category").alias("equipped_as"), offered.alias("tools")
+    )
     first_turn = F.get(F.when(is_format, F.col("question")).otherwise(turns_to_send()), 0)
     uses_memory = F.col("dataset").isin("memory", "memory_prereq") & ~is_format
-    entries = (
-        list_entries(cases)
-        .withColumn("equipped_as", F.when(is_format, F.col("dataset")).otherwise(F.col("category")))
-        .join(tools, ["case_id", "equipped_as"], "left")
-        .select(
-            "entry_id",
-            "category",
-            "entry_index",
-            "scenario",
-            F.when(uses_memory, F.regexp_replace("category", "^memory_|_prereq$", "")).alias("backend"),
-            F.coalesce("config", F.lit(DEFAULT_CONFIG)).alias("config"),
-            F.coalesce(F.array_compact(first_turn), F.array()).alias("turn"),
-            F.coalesce(offered, F.array()).alias("tools"),
-        )
-        .select("*", *format_settings(F.col("config")))
-        .withColumn("call_instructions", _call_instructions())
-        .checkpoint()
+    entries = list_entries(cases).select(
+        "entry_id",
+        "case_id",
+        "category",
+        "entry_index",
+        "scenario",
+        F.when(is_format, F.col("dataset")).otherwise(F.col("category")).alias("equipped_as"),
+        F.when(uses_memory, F.regexp_replace("category", "^memory_|_prereq$", "")).alias("backend"),
+        F.coalesce("config", F.lit(DEFAULT_CONFIG)).alias("config"),
+        F.coalesce(F.array_compact(first_turn), F.array()).alias("turn"),
     )
-    documents, without_dots = F.transform("tools", tool_document), F.col("underscore_to_dot")
-    if tool_style is not None:
-        entries = entries.withColumn("styled", styled_documents(F.col("tools"), F.lit(tool_style)))
-        documents, without_dots = F.col("styled"), F.lit(tool_style not in WITH_DOTS)
-    entries = entries.withColumn("tools", F.transform("tools", lambda tool: tool.dropFields("document")))
 
-    is_native, turn = F.col("is_fc_model"), F.col("turn")
-    memory = F.format_string(MEMORY_PROMPT, F.coalesce("core_memory", F.lit(EMPTY_MEMORY)))
-    instructions = [F.when(~is_native, F.col("call_instructions")), F.when(F.col("backend").isNotNull(), memory)]
-    has_system = F.get(turn, 0)["role"].eqNullSafe("system")
-    content = F.concat_ws("\n\n", *instructions, F.when(has_system, F.nvl(turn[0]["content"], F.lit(""))))
-    instructed = F.concat(
-        F.array(F.struct(F.lit("system").alias("role"), content.alias("content"))),
-        F.slice(turn, has_system.cast("int") + 1, F.array_size(turn)),
-    )
     # The memories are attached while the rows are narrow, and only to memory entries.
     ready = plan.where(~must_wait).select(*RESULT_KEY, "work_no", "priority")
     remembered = (
-        ready.join(entries.select("entry_id", "scenario", "backend"), "entry_id")
+        ready.join(entries.join(tools, tool_key, "left").select("entry_id", "scenario", "backend"), "entry_id")
         .join(core_memories(ops), ["model", "scenario", "backend"])
         .select(*RESULT_KEY, "core_memory")
     )
-    # An entry is shuffled and saved once, with a list of its takers. Only the last step copies its texts for each.
+    # One shuffle by entry serves both the list of its takers and the join. The tools are by far the widest part, so
+    # they come last. All that does not depend on the model is then worked out once per entry.
     lanes = registry.count() // _FEW_MODELS + 1
     taker = F.struct("model", "work_no", "core_memory", "is_fc_model", "underscore_to_dot")
     assigned = (
         ready.join(remembered, RESULT_KEY, "left")
         .join(registry, "model")
+        .repartition("entry_id")
         .groupBy("entry_id", "priority", F.pmod(F.xxhash64("model"), F.lit(lanes)).alias("lane"))
         .agg(F.collect_list(taker).alias("takers"))
-        .checkpoint()
         .join(entries.hint("merge"), "entry_id")
+        .join(tools.hint("merge"), tool_key, "left")
+        .withColumn("tools", F.coalesce("tools", F.array()))
+        .select("*", *format_settings(F.col("config")))
+        .withColumn("call_instructions", _call_instructions())
     )
+    documents, without_dots = F.transform("tools", tool_document), F.col("underscore_to_dot")
+    if tool_style is not None:
+        assigned = assigned.withColumn("styled", styled_documents(F.col("tools"), F.lit(tool_style)))
+        documents, without_dots = F.col("styled"), F.lit(tool_style not in WITH_DOTS)
+    # The size, the range bounds, the files and the outline all read these rows, and none should repeat the joins.
+    still_needed = F.transform("tools", lambda tool: tool.dropFields("hinted", "document", "func_no", "held_until"))
+    assigned = assigned.withColumn("tools", still_needed).checkpoint()
+
+    is_native, turn = F.col("is_fc_model"), F.col("turn")
+    memory = F.format_string(MEMORY_PROMPT, F.coalesce("core_memory", F.lit(EMPTY_MEMORY)))
+    instructions = [F.when(~is_native, F.col("call_instructions")), F.when(F.col("backend").isNotNull(), memory)]
+    has_system = F.get(turn, 0)["role"].eqNullSafe("system")
+    content = F.concat_ws("\n\n", *instructions, F.when(has_system, F.nvl(turn[0]["content"], F.lit(""))))
+    instructed = F.concat(
+        F.array(F.struct(F.lit("system").alias("role"), content.alias("content"))),
+        F.slice(turn, has_system.cast("int") + 1, F.array_size(turn)),
+    )
+
+    def requests(rows: DataFrame) -> DataFrame:
+        """One request per taker. Only this last step copies an entry's texts."""
+        return (
+            rows.select("*", F.inline("takers"))
+            .withColumn("underscore_to_dot", is_native & without_dots)
+            .select(
+                *RESULT_KEY,
+                "work_no",
+                F.when(~is_native, F.col("config")).alias("config"),
+                F.when(F.coalesce(*instructions).isNull(), turn).otherwise(instructed).alias("messages"),
+                F.when(is_native, documents).alias("tools"),
+                F.transform("tools", tool_name).alias("offered"),
+            )
+        )
+
     own_bytes = F.octet_length("call_instructions").cast("bigint") + F.octet_length(F.to_json("turn"))
-    sizes = entries.select("entry_id", own_bytes.alias("bytes")).join(ready.groupBy("entry_id").count(), "entry_id")
-    total_bytes = sizes.agg(F.sum(F.col("bytes") * F.col("count"))).first()[0] or 0
+    total_bytes = assigned.agg(F.sum(own_bytes * F.array_size("takers"))).first()[0] or 0
     ranges = max(total_bytes // _TASK_REQUEST_BYTES, spark.sparkContext.defaultParallelism)
-    # All models work in the same order of entries, so ranges of entries are ranges of every model's requests.
-    requests = (
-        assigned.repartitionByRange(ranges, *_WORKING_ORDER, "lane")
-        .select("*", F.inline("takers"))
-        .withColumn("underscore_to_dot", is_native & without_dots)
-        .select(
-            *RESULT_KEY,
-            "work_no",
-            F.when(~is_native, F.col("config")).alias("config"),
-            F.when(F.coalesce(*instructions).isNull(), turn).otherwise(instructed).alias("messages"),
-            F.when(is_native, documents).alias("tools"),
-            F.transform("tools", tool_name).alias("offered"),
-        )
-    )
     compression = compression or ("gzip" if total_bytes > _PLAIN_REQUEST_BYTES else "none")
-    in_order = requests.drop("offered").sortWithinPartitions("model", "work_no")
+    # All models work in the same order of entries, so ranges of entries are ranges of every model's requests.
+    in_ranges = assigned.repartitionByRange(ranges, *_WORKING_ORDER, "lane")
+    in_order = requests(in_ranges).drop("offered").sortWithinPartitions("model", "work_no")
     in_order.write.partitionBy("model").json(f"{run_dir}/requests.jsonl", compression=compression)
 
     opening = F.get("messages", 0)
-    return requests.select(
+    return requests(assigned).select(
         *RESULT_KEY,
         "work_no",
         "config",
