build_inference_requests: find pending pairs per entry

Symptom: Planning a run (plan_generation) shuffled every pair of a model and an entry.
Evidence: The anti-join with the result log moved 1.6 million pairs and 0.5 million result keys, 63 of the planning stages' 123 MB.
Fix: An entry is joined with the set of models that answered it, and is copied per model only afterwards. Large registries are taken in groups, so the sets stay short.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2941 -> 2597 s, shuffle 7.25 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 506 -> 370 MB; at 6 GB of input CPU 14034 -> 12724 s, shuffle 45.83 -> 21.06 GB, spill 1.90 -> 1.86 GB, read 1.58 -> 1.62 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 3137 -> 2602 s, shuffle 7.37 -> 3.61 GB, spill 0.00 -> 0.12 GB, read 0.26 -> 0.27 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 506 -> 370 MB.

@@ -183,6 +183,21 @@ def choose_models(registry: DataFrame, names: Sequence[str]) -> DataFrame:
     return chosen
 
 
+def _unanswered(entries: DataFrame, registry: DataFrame, writes: DataFrame) -> DataFrame:
+    """Every pair of an entry and a model for which there is no write.
+
+    An entry meets its writes before it is copied for each model, so the pairs are never shuffled. A large registry
+    is taken in groups, which keeps the list of models per entry short.
+    """
+    groups = registry.count() // _FEW_MODELS + 1
+    own_group = F.pmod(F.hash("model"), F.lit(groups))
+    answered = writes.groupBy("entry_id", own_group.alias("group")).agg(F.collect_set("model").alias("answered_by"))
+    in_groups = entries.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    pairs = for_every_model(in_groups.join(answered, ["entry_id", "group"], "left"), registry)
+    has_write = F.array_contains("answered_by", F.col("model")).eqNullSafe(True)
+    return pairs.where((F.col("group") == own_group) & ~has_write)
+
+
 def plan_generation(
     spark: SparkSession,
     data_dir: str,
@@ -211,18 +226,20 @@ def plan_generation(
     if categories is not None:
         chosen = resolve_categories(category_catalog(spark, data_dir), categories)
         entries = entries.where(prepared_category.isin(chosen))
+    if overwrite:
+        writes = None
+    elif result_dir is None:
+        writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
+    else:
+        writes = stored_writes(spark, result_dir)
     if selection is None:
-        wanted = for_every_model(entries, registry)
+        wanted = for_every_model(entries, registry) if overwrite else _unanswered(entries, registry, writes)
     else:
         id_lists = spark.read.schema(SELECTION_SCHEMA).json(selection, mode="FAILFAST")
         named = id_lists.select("model", "category", F.explode("entry_ids").alias("entry_id")).distinct()
         wanted = entries.join(named, ["category", "entry_id"]).join(registry, "model")
-    if not overwrite:
-        if result_dir is None:
-            writes = spark.read.schema(MODEL_RESULTS).parquet(f"{data_dir}/model_results.parquet")
-        else:
-            writes = stored_writes(spark, result_dir)
-        wanted = wanted.join(writes.select(*RESULT_KEY).distinct(), RESULT_KEY, "left_anti")
+        if not overwrite:
+            wanted = wanted.join(writes.select(*RESULT_KEY).distinct(), RESULT_KEY, "left_anti")
     pending = (
         wanted.where(~(F.col("is_fc_model") & (category == FORMAT_CATEGORY)))
         .select(*RESULT_KEY, "category", "entry_index", "case_id", "dataset", "line_no", "scenario")

@@ -1,5 +1,6 @@
 """Storing replies, and finding what is still to be run. The replies here are made up for the tests."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -74,6 +75,28 @@ def test_plan_for_chosen_names_is_empty_once_it_has_run(spark, small):
         inference.plan_generation(spark, small.path, models=["org/a", "nobody"])
 
 
+@pytest.mark.parametrize("few_models", [1000, 1])
+def test_pairs_without_a_result_are_found_before_any_is_shuffled(spark, make_data, monkeypatch, few_models):
+    written = [("a", "multiple_1"), ("a", "multiple_1"), (None, "multiple_2"), ("b", None), ("gone", "multiple_2")]
+    data = make_data(
+        eval_cases=[case("multiple", number) for number in (1, 2, 2, 3)],
+        model_registry=[model("a"), model("b")],
+        model_results=[write(*key, "x") for key in written],
+    )
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noting_the_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting_the_plan)
+    monkeypatch.setattr(inference, "_FEW_MODELS", few_models)
+    found = inference.plan_generation(spark, data.path).select("model", "entry_id")
+    assert_same(found, [(name, f"multiple_{number}") for name, own in (("a", "223"), ("b", "1223")) for number in own])
+    assert not re.search(r"hashpartitioning\(model#\d+, entry_id#", "".join(plans))
+
+
 def test_coverage(spark, data, out):
     categories = {entry["entry_id"]: entry["category"] for entry in plain.entries(data["eval_cases"])}
     sizes, registered = Counter(categories.values()), {row["model"] for row in data["model_registry"]}
