@@ -122,13 +122,18 @@ def _term_statistics(apis: DataFrame) -> DataFrame:
     return vocabulary.join(floors, "hub").select("hub", "token", idf.alias("idf"), "mean_length")
 
 
+def _spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows that are about to be exploded. Spark alone would size the tasks by their present bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _postings(apis: DataFrame, terms: DataFrame) -> DataFrame:
     """The `weight` that each token adds to the BM25 score of each distinct record that holds it."""
     tokens, idf, frequency = F.split("record", " "), F.col("idf"), F.col("frequency")
     damping = K1 * (1 - B + B * F.col("length") / F.col("mean_length"))
+    records = apis.groupBy("hub", "record").agg(F.max("api_id").alias("api_id"))
     return (
-        apis.groupBy("hub", "record")
-        .agg(F.max("api_id").alias("api_id"))
+        _spread_by(records, "api_id")
         .select("hub", "api_id", F.array_size(tokens).alias("length"), tokens.alias("tokens"))
         .withColumn("token", F.explode("tokens"))
         .groupBy("hub", "api_id", "length", "token")
@@ -155,6 +160,34 @@ def _question_tokens(questions: DataFrame, bounds: DataFrame, is_sharded: bool)
     return asked.join(budgets, "hub").withColumn("is_rare", F.col("is_rare") | (cost <= F.col("budget")))
 
 
+def _postings_in_demand(postings: DataFrame, asked: DataFrame) -> DataFrame:
+    """The postings of the tokens that are asked for, and whether some question takes them `as_rare` or `as_common`."""
+    is_rare = F.col("is_rare")
+    demand = asked.groupBy("token").agg(F.bool_or(is_rare).alias("as_rare"), F.bool_or(~is_rare).alias("as_common"))
+    # Spark splits the partition of a very common token only in a join of two plain shuffles.
+    return postings.join(demand.checkpoint(), "token").checkpoint()
+
+
+def _partial_scores(rare: DataFrame, postings: DataFrame) -> DataFrame:
+    """The `score` that its `rare` tokens give each record for a question, partitioned by question.
+
+    A question is sent the short posting list of each token, so its pairs with records arise after the shuffle.
+    """
+    key = ["hub", "token"]
+    lists = (
+        postings.join(rare.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("api_id", "weight")).alias("held"))
+        .select(*key, "held.api_id", "held.weight")
+    )
+    return (
+        _spread_by(rare.join(lists, key), "question_id")
+        .select("question_id", F.inline(F.arrays_zip("api_id", "weight")))
+        .groupBy("question_id", "api_id")
+        .agg(F.sum("weight").alias("score"))
+    )
+
+
 def _join_on_rare_tokens(asked: DataFrame, postings: DataFrame, count: int) -> DataFrame:
     """The full scores of the leading records, for the questions whose best `count` the rare tokens decide.
 
@@ -177,18 +210,17 @@ def _join_on_rare_tokens(asked: DataFrame, postings: DataFrame, count: int) -> D
         best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     in_running = (F.col("assured") > F.col("gain")) & (F.col("score") + F.col("gain") >= F.col("assured"))
+    among_best = F.col("last_place").isNull() | (F.col("score") >= F.col("last_place") - 1e-6)
     leading = (
-        asked.where(is_rare)
-        .join(postings, ["hub", "token"])
-        .groupBy("question_id", "api_id")
-        .agg(F.sum("weight").alias("score"))
+        _partial_scores(asked.where(is_rare), postings.where(F.col("as_rare")))
+        .withColumn("last_place", last_place)
         .join(margins, "question_id", "left")
-        .withColumn("assured", last_place - F.col("loss") - 1e-6)
-        .where(F.col("common").isNull() | in_running)
+        .withColumn("assured", F.col("last_place") - F.col("loss") - 1e-6)
+        .where(F.when(F.col("common").isNull(), among_best).otherwise(in_running))
     )
     return (
         leading.select("question_id", "api_id", "score", F.explode_outer("common").alias("token"))
-        .join(postings, ["api_id", "token"], "left")
+        .join(postings.where(F.col("as_common")).hint("merge"), ["api_id", "token"], "left")
         .groupBy("question_id", "api_id")
         .agg((F.max("score") + F.coalesce(F.sum("weight"), F.lit(0))).alias("score"))
     )
@@ -367,8 +399,10 @@ def bm25_top_apis(
 
     questions = questions.select("hub", "question_id", "text").dropna()
     is_sharded = max(finished_versions(spark, index_dir, "bounds")) in finished_versions(spark, index_dir, "ceilings")
-    settled = _join_on_rare_tokens(_question_tokens(questions, bounds, is_sharded), postings, count).checkpoint()
-    unsettled = questions.join(settled, "question_id", "left_anti")
+    asked = _question_tokens(questions, bounds, is_sharded).checkpoint()
+    postings = _postings_in_demand(postings, asked)
+    settled = _join_on_rare_tokens(asked, postings, count).checkpoint()
+    unsettled = questions.join(settled, "question_id", "left_anti").checkpoint()
     if not is_sharded:
         lists = _posting_lists(postings.withColumn("shard_no", F.lit(0)), unsettled)
         searched = _search_shards(unsettled.withColumn("shard_no", F.lit(0)), lists, count)

@@ -129,6 +129,34 @@ def test_only_questions_that_rare_tokens_cannot_settle_visit_the_shards(spark, m
     assert {row.question_id for row in visitors[0].collect()} == {1, 3, 4}
 
 
+def test_the_join_on_rare_tokens_moves_only_what_can_matter(spark, make_data, monkeypatch):
+    data = make_data(
+        api_docs=[{"api_id": n, "hub": "h", "record": f"name{n} group{n % 5}" + " the" * n} for n in range(100)],
+        api_questions=[{"question_id": 1, "hub": "h", "text": "group4"}],
+    )
+    calls, join = [], retrieval._join_on_rare_tokens
+    monkeypatch.setattr(retrieval, "_join_on_rare_tokens", lambda *given: calls.append(given) or join(*given))
+    assert_same(retrieval.bm25_top_apis(spark, data.path), data.stated("bm25_top_apis"))
+    asked, postings, count = calls[0]
+    leading = join(asked, postings, count)
+    plan = leading._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(question_id#\d+L, api_id#", plan)) == 1
+    assert {row.token for row in postings.collect()} == {"group4"}
+    assert leading.count() == count
+
+
+def test_keyword_search_with_nulls_empty_texts_and_repeated_ids(spark, make_data):
+    apis = [(n, "h", f"name{n} word") for n in (0, 1, 1, *range(2, 12))] + [(20, None, "name2"), (21, "h", None)]
+    questions = [(1, "h", "name1"), *[(2, "h", "name2")] * 2, (3, "h", "name3"), (4, "h", None), (5, None, "name2")]
+    data = make_data(
+        api_docs=[dict(zip(("api_id", "hub", "record"), row)) for row in [*apis, (22, "h", "")]],
+        api_questions=[dict(zip(("question_id", "hub", "text"), row)) for row in [*questions, (6, "h", "")]],
+    )
+    found = sorted(retrieval.bm25_top_apis(spark, data.path).collect())
+    assert [row[:3] for row in found] == [(1, 1, 1), (1, 2, 1), (2, 1, 2), (3, 1, 3), (6, 1, 22)]
+    assert found[2].score == pytest.approx(2 * found[3].score)
+
+
 def shard_visits(spark, make_data, monkeypatch):
     """Search a catalog of twelve topics in 24 shards, check the result, and count each question's visits."""
     texts = [f"the topic{n} kind{n % 3}" for n in range(12)] + ["the", "unheard of"]
