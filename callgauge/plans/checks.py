@@ -14,10 +14,12 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgauge.functions.expressions import let
 from callgauge.functions.json_values import (
     ALLOW_DUPLICATE_KEYS,
     DICT,
     LIST,
+    STRING_PATTERN,
     equality_key,
     kind_of,
     parse_strictly,
@@ -45,6 +47,14 @@ IGNORED_IN_MESSAGES = ",./-_*^()"
 # The look-behind allows two units so that it also sees letters outside the basic plane.
 _WORD = r"[\p{L}\p{N}]"
 _WORD_BOUNDARY = rf"(?:(?<={_WORD}{{1,2}})(?!{_WORD})|(?<!{_WORD}{{1,2}})(?={_WORD}))"
+# An answer, a comma and a message. Neither holds a comma of its own, so one pattern serves all answers.
+_ANSWER_IN_MESSAGE = rf"(?s)\A([^,]*+),.*?(?=\1){_WORD_BOUNDARY}\1{_WORD_BOUNDARY}"
+
+# A kind, followed by a compact JSON list whose items are all plainly of that kind.
+_LIST_OF_KIND = (
+    rf'\A(?:string\[(?:(?!"-?Infinity"){STRING_PATTERN},?)*+|boolean\[(?:(?:true|false),?)*+'
+    r"|integer\[(?:-?\d{1,18}+(?!\d),?)*+|float\[(?:-?\d{1,18}+\.\d++,?)*+)\]\z"
+)
 
 
 # Answer keys: all that depends only on the entry is worked out once, rather than once per model.
@@ -59,10 +69,13 @@ def _sample_kind(options: Column) -> Column:
     return kind_of(F.get(F.filter(options, lambda option: ~_is_blank(option)), 0))
 
 
+def _loose_key(text: Column) -> Column:
+    return F.concat(F.lit("~"), F.lower(F.translate(text, "'" + IGNORED_IN_ARGUMENTS, '"')))
+
+
 def _match_key(value: Column, loosely: Column) -> Column:
     """A text that two values share if they match. Strings that match `loosely` may differ in case and marks."""
-    text = F.when(loosely, F.lower(F.translate(string_at(value), "'" + IGNORED_IN_ARGUMENTS, '"')))
-    return F.coalesce(F.concat(F.lit("~"), text), equality_key(value))
+    return F.coalesce(F.when(loosely, _loose_key(string_at(value))), equality_key(value))
 
 
 def _compared_items(value: Column, as_list: Column) -> Column:
@@ -115,7 +128,10 @@ def _expectations(specs: Column, options: Column) -> Column:
             F.filter(accepted, lambda option: as_list | ~_is_blank(option)),
             lambda option: F.transform(_compared_items(option, as_list), dict_shape),
         )
-        verbatim = F.when(~kind.isin("list", "dict"), F.transform(accepted, lambda option: F.to_json(option)))
+        texts = F.transform(accepted, lambda option: F.to_json(option))
+        # A list of mixed kinds may fail the type check although it repeats an accepted one.
+        plain_lists = F.filter(texts, lambda text: F.concat(parameter["item_kind"], text).rlike(_LIST_OF_KIND))
+        verbatim = F.when(kind == "list", plain_lists).when(kind != "dict", texts)
         return F.struct(
             *(parameter[field].alias(field) for field in ("tag", "item_tag", "kind", "item_kind", "sample_kind")),
             variable.alias("variable"),
@@ -190,14 +206,22 @@ def _dict_error(given: Column, shape: Column) -> Column:
     return F.when(known & complete, F.when(~allowed, "value_error:dict_value")).otherwise("value_error:dict_key")
 
 
+def _is_python() -> Column:
+    return (F.col("dataset") != "simple_java") & (F.col("dataset") != "simple_javascript")
+
+
+def _is_verbatim(kind: Column, text: Column, expected: Column) -> Column:
+    """Most arguments are scalars or flat lists that repeat an accepted value to the letter; they need no parsing."""
+    return _is_python() & (kind == expected["kind"]) & F.array_contains(expected["verbatim"], text)
+
+
 def _argument_errors(arguments: Column, parameters: Column) -> Column:
     """For each decoded argument, what is wrong with it under an answer's `parameters`, or null.
 
     Java and JavaScript arguments must be strings, which are read as literals of the declared type. In
     Python, an integer will do where a float is expected.
     """
-    is_java, is_javascript = F.col("dataset") == "simple_java", F.col("dataset") == "simple_javascript"
-    is_python = ~is_java & ~is_javascript
+    is_java, is_python = F.col("dataset") == "simple_java", _is_python()
 
     def with_expectation(argument: Column) -> Column:
         source = F.try_parse_json(argument["value"]).cast("string")
@@ -209,8 +233,7 @@ def _argument_errors(arguments: Column, parameters: Column) -> Column:
 
     def with_value(argument: Column) -> Column:
         kind, text, expected = argument["kind"], argument["text"], argument["expected"]
-        # Most arguments are scalars that repeat an accepted value to the letter, and those need no parsing.
-        verbatim = is_python & (kind == expected["kind"]) & F.array_contains(expected["verbatim"], text)
+        verbatim = _is_verbatim(kind, text, expected)
         as_json = (
             F.when(verbatim | expected.isNull(), None)
             .when(is_python, text)
@@ -269,6 +292,14 @@ def _argument_errors(arguments: Column, parameters: Column) -> Column:
     return F.transform(F.transform(F.transform(arguments, with_expectation), with_value), error)
 
 
+def _plainly_passes(argument: Column, expected: Column) -> Column:
+    """Whether an argument passes without being parsed: it is verbatim, or a matching string without escapes."""
+    kind, text = argument["kind"], argument["value"]
+    is_plain_string = (kind == "string") & (expected["kind"] == "string") & ~text.contains("\\")
+    matches = F.array_contains(expected["keys"], F.array(_loose_key(F.btrim(text, F.lit('"')))))
+    return _is_verbatim(kind, text, expected) | (is_plain_string & _is_python() & matches)
+
+
 def _names_agree(call: Column, answer: Column) -> Column:
     dotless = F.translate(answer["name"], ".", "_")
     return call["name"] == F.when(F.col("underscore_to_dot"), dotless).otherwise(answer["name"])
@@ -276,19 +307,40 @@ def _names_agree(call: Column, answer: Column) -> Column:
 
 @cache
 def _call_errors() -> Column:
-    """Per answer and call of a reply, the first rule that the call breaks when held against that answer."""
+    """Per answer, the `call_no` of the first free call that passes it, or else the `error` of the last one tried.
+
+    An answer is held against no further call once one has passed, and a call is checked only up to its first error.
+    """
+    choice_type = "struct<call_no: int, error: string>"
 
     def first_error(call: Column, answer: Column) -> Column:
         def lacks(names: Column) -> Column:
             return F.exists(names, lambda name: ~F.array_contains(call["args"]["param"], name))
 
+        def check_argument(found: Column, argument: Column) -> Column:
+            passes = _plainly_passes(argument, answer["parameters"][argument["param"]])
+            error = F.get(_argument_errors(F.array(argument), answer["parameters"]), 0)
+            return F.when(found.isNotNull() | passes, found).otherwise(error)
+
         return F.coalesce(
             F.when(~_names_agree(call, answer), "wrong_func_name").when(lacks(answer["required"]), "missing_required"),
-            F.get(F.array_compact(_argument_errors(call["args"], answer["parameters"])), 0),
+            F.aggregate(call["args"], F.lit(None).cast("string"), check_argument),
             F.when(lacks(answer["needed"]), "missing_optional"),
         )
 
-    return F.transform("answers", lambda answer: F.transform("calls", lambda call: first_error(call, answer)))
+    def take_free_call(choices: Column, answer: Column) -> Column:
+        def try_call(choice: Column, call_no: Column) -> Column:
+            tried = let(
+                first_error(F.get("calls", call_no), answer),
+                lambda error: F.struct(F.when(error.isNull(), call_no).alias("call_no"), error.alias("error")),
+            )
+            is_taken = F.array_contains(choices["call_no"], call_no)
+            return F.when(choice["call_no"].isNotNull() | is_taken, choice).otherwise(tried)
+
+        call_numbers = F.transform("calls", lambda _, call_no: call_no)
+        return F.array_append(choices, F.aggregate(call_numbers, F.lit(None).cast(choice_type), try_call))
+
+    return F.aggregate("answers", F.array().cast(f"array<{choice_type}>"), take_free_call)
 
 
 def _with_call_verdict(decoded: DataFrame) -> DataFrame:
@@ -306,21 +358,16 @@ def _with_call_verdict(decoded: DataFrame) -> DataFrame:
         .when(F.array_size("calls") != F.array_size("answers"), "wrong_count")
     )
 
-    def take_free_call(taken: Column, errors: Column) -> Column:
-        free = F.transform(errors, lambda error, at: F.when(error.isNull() & ~F.array_contains(taken, at), at))
-        return F.array_append(taken, F.coalesce(F.array_min(free), F.lit(-1)))
-
-    choices = F.aggregate("errors", F.array().cast("array<int>"), take_free_call)
-    unmatched = F.array_min(F.transform(choices, lambda choice, answer_no: F.when(choice < 0, answer_no)))
-    own_errors = F.array_compact(F.transform("errors", lambda errors, answer_no: F.get(errors, answer_no)))
-    mismatch = F.when(~parallel, F.get(own_errors, 0)).when(F.col("unmatched_answer").isNotNull(), "cannot_find_match")
+    taken, own_error = F.col("choices.call_no"), F.get("choices", 0)["error"]
+    unmatched = F.array_min(F.transform(taken, lambda call_no, answer_no: F.when(call_no.isNull(), answer_no)))
+    mismatch = F.when(~parallel, own_error).when(F.col("unmatched_answer").isNotNull(), "cannot_find_match")
+    # If every call passes the answer in its own place, that is also the first free call which each answer meets.
+    in_order = taken == F.transform(taken, lambda _, answer_no: answer_no)
     return (
         decoded.withColumn("answers", F.when(parallel, F.col("answers")).otherwise(F.slice("answers", 1, 1)))
-        .withColumns({"unfit": unfit, "errors": F.when(unfit.isNull(), _call_errors())})
+        .withColumns({"unfit": unfit, "choices": F.when(unfit.isNull(), _call_errors())})
         .withColumn("unmatched_answer", F.when(parallel, unmatched))
-        .withColumns(
-            {"call_error": F.coalesce("unfit", mismatch), "valid_in_order": F.array_size(own_errors).eqNullSafe(0)}
-        )
+        .withColumns({"call_error": F.coalesce("unfit", mismatch), "valid_in_order": in_order.eqNullSafe(True)})
     )
 
 
@@ -436,9 +483,8 @@ def _with_agentic_verdict(decoded: DataFrame) -> DataFrame:
         return F.lower(F.translate(text, "'" + IGNORED_IN_MESSAGES, '"'))
 
     def is_in_message(answer: Column) -> Column:
-        literal = F.regexp_replace(answer, r"(\p{Punct})", r"\\$1")
-        pattern = F.concat(F.lit(_WORD_BOUNDARY), literal, F.lit(_WORD_BOUNDARY))
-        return F.col("plain_message").contains(answer) & F.regexp_like("plain_message", pattern)
+        both = F.concat(answer, F.lit(","), "plain_message")
+        return F.col("plain_message").contains(answer) & both.rlike(_ANSWER_IN_MESSAGE)
 
     message = string_at(F.get("steps", "chat_step"))
     answers = F.transform(parse_strictly("accepted", LIST), lambda answer: plain(string_at(answer)))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from callgauge.plans import checks, decoding
-from tests.odd_rows import JAVA_LITERALS, JS_LITERALS, case, model, write
+from callgauge.plans import checks, decoding, testset
+from tests.odd_rows import JAVA_LITERALS, JS_LITERALS, case, document, listing, model, write
 from tests.plain import literals, scoring
 from tests.plain.replies import described, read_calls, typed
 from tests.plain.testset import items, parse, part
@@ -138,3 +138,42 @@ def test_unwanted_calls(spark, data, replies):
                 (*reply.key, len(idle), sum(idle.values()), next(filter(idle.get, idle), None), not any(idle.values()))
             )
     assert_same(checks.turn_unwanted_calls(spark, data.path), expected)
+
+
+def test_only_lists_of_the_declared_kind_pass_without_parsing(spark, make_data):
+    accepted = [{"f": {"a": [[1, 2], [1, "x", True], []]}}]
+    # Made-up replies.
+    texts = ["f(a=[1, 2])", "f(a=[1, 'x', True])", "f(a=[])", "f(a=[1, 2.0])", "f(a=[2], b=1)", "", None]
+    writes = [write(f"m{number}", "multiple_1", text) for number, text in enumerate(texts)]
+    data = make_data(
+        model_registry=[model(row["model"]) for row in writes],
+        eval_cases=[case("multiple", 1, [document("f", a=listing("array", "integer"))], accepted)],
+        model_results=[*writes, *writes, write(None, "multiple_1", texts[0]), write("m0", None, texts[0])],
+    )
+    errors = [row.error_type for row in sorted(checks.check_single_calls(spark, data.path).collect())]
+    nested = "type_error:nested"
+    assert errors == [None, nested, None, nested, "value_error:list/tuple", "wrong_count", "decoder_failed"]
+    entries = testset.list_entries(spark.read.parquet(f"{data.path}/eval_cases.parquet"))
+    assert checks._with_answer_keys(entries).first().answers[0].parameters["a"].verbatim == ["[1,2]", "[]"]
+
+
+def test_steps_before_a_closing_chat_message_are_not_decoded(spark, make_data):
+    # Made-up conversations.
+    steps = {
+        "native_closed": [[{"f": "{}"}], "It is 7."],
+        "native_open": ["It is 7.", [{"f": "{}"}]],
+        "prompted_closed": ["[f()]", "It is 7."],
+        "prompted_open": ["It is 7.", "[f()]"],
+        "prompted_silent": [],
+    }
+    data = make_data(
+        model_registry=[model(name, native=name.startswith("native")) for name in steps],
+        eval_cases=[case("web_search", 1, accepted=["7"])],
+        model_results=[write(name, "web_search_base_1", [own]) for name, own in steps.items()],
+    )
+    tables = ("model_results", "eval_cases", "model_registry")
+    writes, cases, registry = (spark.read.parquet(f"{data.path}/{name}.parquet") for name in tables)
+    decoded = decoding.decode_replies(decoding.match_results(writes, testset.list_entries(cases), registry))
+    found = sorted(decoded.select("model", "chat_step", "calls").collect())
+    assert [row.chat_step for row in found] == [1, 0, 1, 0, None]
+    assert all(row.calls is None for row in found)
